@@ -1,0 +1,35 @@
+"""Helpers for tables whose columns are only known at run time."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier; dots and back quotes lose their meaning."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column(name: str) -> Column:
+    """The top-level column of exactly this name."""
+    return F.col(quoted(name))
+
+
+def is_floating(data_type: T.DataType) -> bool:
+    return isinstance(data_type, (T.FloatType, T.DoubleType))
+
+
+def is_integer_or_floating(data_type: T.DataType) -> bool:
+    return isinstance(data_type, T.IntegralType) or is_floating(data_type)
+
+
+def is_number(data_type: T.DataType) -> bool:
+    """True for integer, floating and decimal types."""
+    return isinstance(data_type, T.NumericType)
+
+
+def is_finite(number: Column) -> Column:
+    """False for NaN and the infinities, null for null."""
+    return F.abs(number) < float("inf")

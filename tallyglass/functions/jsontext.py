@@ -1,0 +1,84 @@
+"""Reading and writing one JSON text without losing how it was written.
+
+Spark's ``VARIANT`` sorts object keys, rejects repeated ones and rounds long
+numbers. Structure reports and rule translations depend on all three, so they
+read each document with these helpers, inside a task.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Iterator
+from json.encoder import encode_basestring
+from typing import Any
+
+EMPTY_LIST = "empty_list"
+
+# Only half a surrogate pair is captured; it cannot be stored as UTF-8.
+_ESCAPE = re.compile(r"\\\\|\\ud[89ab]\w\w\\ud[c-f]\w\w|(\\ud[89a-f][0-9a-f]{2})", re.IGNORECASE)
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not standard JSON")
+
+
+def parse(text: str | None) -> Any:
+    """Parse exactly one standard JSON value, or raise ``ValueError``.
+
+    Numbers come back as the ``bytes`` that spell them, so no digit is lost.
+    """
+    if text is None:
+        raise ValueError("there is no text")
+    if "\\ud" in text or "\\uD" in text:
+        text = _ESCAPE.sub(lambda escape: "\N{REPLACEMENT CHARACTER}" if escape[1] else escape[0], text)
+    try:
+        return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse_constant)
+    except RecursionError:
+        raise ValueError("nested too deeply to be read") from None
+
+
+def type_name(value: Any) -> str:
+    """One of dict, list, str, int, float, bool and NoneType."""
+    if isinstance(value, bytes):
+        return "int" if value.lstrip(b"-").isdigit() else "float"
+    return type(value).__name__
+
+
+def compact(value: Any) -> str:
+    """JSON without spaces, with numbers as they were written and non-ASCII text unescaped."""
+    parts, pending = [], [value]
+    while pending:
+        item = pending.pop()
+        if isinstance(item, bytes):
+            parts.append(item.decode())
+        elif isinstance(item, str):
+            parts.append(encode_basestring(item))
+        elif isinstance(item, dict):
+            members = [token for key, member in item.items() for token in (b",", key, b":", member)]
+            pending += [b"}", *members[:0:-1], b"{"]
+        elif isinstance(item, list):
+            members = [token for member in item for token in (b",", member)]
+            pending += [b"]", *members[:0:-1], b"["]
+        else:
+            parts.append("null" if item is None else "true" if item else "false")
+    return "".join(parts)
+
+
+def leaf_paths(root: Any, items_per_array: int | None = None) -> Iterator[tuple[str, str]]:
+    """Yield the path and type of every scalar and empty array, in source order.
+
+    Keys are joined by dots and each array adds ``[]``.
+    """
+    pending: list[tuple[str | None, Any]] = [(None, root)]
+    while pending:
+        path, value = pending.pop()
+        if isinstance(value, dict):
+            prefix = "" if path is None else path + "."
+            pending += [(prefix + key, member) for key, member in reversed(value.items())]
+        elif not isinstance(value, list):
+            yield path or "", type_name(value)
+        elif value:
+            pending += [(f"{path or ''}[]", item) for item in reversed(value[:items_per_array])]
+        else:
+            yield f"{path or ''}[]", EMPTY_LIST

@@ -1,0 +1,40 @@
+"""Prices as shop pages and crawlers write them."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyglass.functions.text import strip
+
+PRICE_TYPE = "decimal(18,2)"
+NUMBER = r"[0-9](?:[0-9,]*[0-9])?(?:\.[0-9]{1,2})?"
+_LISTED_PRICE = rf"\A([A-Z]{{3}}) ({NUMBER})\z"
+_DOLLAR_AMOUNT = rf"\$({NUMBER})"
+ORIGINAL_PRICE = rf"(?i)Original Price: {_DOLLAR_AMOUNT}"
+
+
+def amount(digits: Column, data_type: str = PRICE_TYPE) -> Column:
+    """Digits with grouping commas as a number; null when they do not fit the type."""
+    return F.replace(digits, F.lit(","), F.lit("")).try_cast(data_type)
+
+
+def listed_price(text: Column | str) -> Column:
+    """The number in a price such as ``INR 4,250``; null when the text is anything else."""
+    return amount(F.regexp_extract(strip(text), _LISTED_PRICE, 2))
+
+
+def listed_currency(text: Column | str) -> Column:
+    """The currency of a readable price, else null."""
+    return F.when(listed_price(text).isNotNull(), F.substring(strip(text), 1, 3))
+
+
+def original_digits(line: Column) -> Column:
+    """The digits of the line's first ``Original Price: $...``; empty without one."""
+    return F.regexp_extract(line, ORIGINAL_PRICE, 1)
+
+
+def deal_digits(line: Column) -> Column:
+    """The digits of the last dollar amount before the line's original price; null without one."""
+    before = F.split(line, ORIGINAL_PRICE, 2)[0]
+    return F.try_element_at(F.regexp_extract_all(before, F.lit(_DOLLAR_AMOUNT), 1), F.lit(-1))

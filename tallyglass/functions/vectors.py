@@ -1,0 +1,22 @@
+"""Embeddings as NumPy matrices, for batches inside a task."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+
+def as_matrix(vectors: pa.ListArray, unit_length: bool = False) -> np.ndarray:
+    """Non-null vectors of equal size as rows of doubles; with ``unit_length`` none may be all zeros."""
+    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return matrix / lengths(matrix)[:, None] if unit_length else matrix
+
+
+def lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.sqrt((matrix * matrix).sum(axis=1))
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """From each left row to each right row, by one matrix product: fast, but off in the last digits."""
+    squares = (left * left).sum(axis=1)[:, None] + (right * right).sum(axis=1) - 2 * (left @ right.T)
+    return np.maximum(squares, 0, out=squares)

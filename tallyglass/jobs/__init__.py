@@ -1,0 +1 @@
+"""Batch entry points that read their inputs, run the operators and store the results."""

@@ -1,0 +1,53 @@
+"""Reusing the results of named analyses, across sessions, for as long as the data stays the same."""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import uuid
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.sources import folders
+from tallyglass.sources.tables import folder_name
+
+_RECORD = "record.json"
+
+
+class Answer(NamedTuple):
+    rows: DataFrame
+    from_cache: bool
+
+
+def data_version(spark: SparkSession, dataset: str) -> str:
+    """A fingerprint of the names, sizes and times of a dataset's files. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(dataset)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}-{(digest or 0) % 2**64:016x}"
+
+
+def cached_analysis(spark: SparkSession, cache: str, dataset: str, name: str, analysis: Callable[..., DataFrame],
+                    **parameters: object) -> Answer:
+    """The result of ``analysis(rows, **parameters)`` on the Parquet files at ``dataset``.
+
+    A stored result is served if it has the same ``name``, parameters and data version; give an
+    analysis a new name when its meaning changes. A result only counts once its record is there,
+    which is written after it and only if the data did not change meanwhile.
+    """
+    version = data_version(spark, dataset)
+    record = json.dumps(
+        {"analysis": name, "parameters": parameters, "dataset": dataset, "data_version": version}, sort_keys=True
+    )
+    entry = f"{cache}/{folder_name(name)}/{hashlib.sha256(record.encode()).hexdigest()}"
+    if records := folders.glob(spark, f"{entry}/*/{_RECORD}"):
+        return Answer(spark.read.parquet(records[0].removesuffix(_RECORD) + "result"), from_cache=True)
+
+    attempt = f"{entry}/{uuid.uuid4().hex}"
+    result = analysis(spark.read.parquet(dataset), **parameters)
+    result.write.parquet(f"{attempt}/result")
+    if data_version(spark, dataset) == version:
+        folders.write_text(spark, f"{attempt}/{_RECORD}", record)
+    return Answer(spark.read.schema(result.schema).parquet(f"{attempt}/result"), from_cache=False)

@@ -1,0 +1,60 @@
+"""The assistant's conversation, session and episode tables. Each job can be rerun or resumed at will."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.operators.conversations import in_session, rejected_requests, turns
+from tallyglass.operators.episodes import decision_events, with_episode_ids
+from tallyglass.operators.sessions import activity_spans, join_spans
+from tallyglass.plans.parallel import concurrently
+from tallyglass.plans.scratch import materialize
+from tallyglass.sources.merged import MergedTable
+from tallyglass.sources.schemas import EPISODES
+from tallyglass.sources.tables import Source, append_new, first_seen, not_yet_stored, read_or_empty, read_table
+
+
+def log_turns(spark: SparkSession, requests: Source, output: str) -> DataFrame:
+    """Append answered requests to the table ``turns`` and the others to ``rejected``; return all turns."""
+    arrived = read_table(spark, requests)
+    answered = turns(arrived)
+    concurrently(spark, [
+        partial(append_new, rows, f"{output}/{table}", ["request_id"], near="ts")
+        for table, rows in (("turns", answered), ("rejected", rejected_requests(arrived)))
+    ])
+    return spark.read.schema(answered.schema).parquet(f"{output}/turns")
+
+
+def session_table(spark: SparkSession, output: str, key: str = "session_id") -> MergedTable:
+    """The stored sessions of each ``key``. Merging activity extends, opens and joins them."""
+    schema = f"{key} string, started timestamp_ntz, last_activity timestamp_ntz, requests bigint"
+    return MergedTable(spark, f"{output}/sessions", schema, partial(join_spans, key=key))
+
+
+def update_sessions(spark: SparkSession, requests: Source, output: str, load: str) -> DataFrame:
+    """Merge a named load of requests into the session table, and return the table.
+
+    Loads may come in any order and overlap: a request counts in the first load that brings it.
+    """
+    sessions = session_table(spark, output)
+    if not sessions.has_load(load):
+        activity = in_session(read_table(spark, requests)).select("request_id", "session_id", "ts")
+        fresh = first_seen(activity, f"{output}/seen", load, ["request_id"], near="ts")
+        sessions.merge(activity_spans(fresh, "session_id"), load)
+    return sessions.read()
+
+
+def read_episodes(spark: SparkSession, log: str) -> DataFrame:
+    """The episodic log, with the ``request_id`` and ``event_no`` of the events that came from a request."""
+    return read_or_empty(spark, log, f"request_id bigint, event_no int, {EPISODES}")
+
+
+def append_episodes(spark: SparkSession, requests: Source, log: str) -> DataFrame:
+    """Append the supervisor's decisions to the episodic log, and return the events that were new."""
+    missing = not_yet_stored(decision_events(read_table(spark, requests)), log, ["request_id", "event_no"])
+    last_id = read_episodes(spark, log).agg(F.max("episode_id")).first()[0] or 0
+    with_episode_ids(materialize(missing), after=last_id).write.mode("append").parquet(log)
+    return read_episodes(spark, log).where(F.col("episode_id") > last_id)

@@ -1,0 +1,60 @@
+"""Onboarding datasets into a shared library of copies, metrics, documents and insights.
+
+The library is one folder. Its tables ``metrics``, ``documents``, ``insights`` and
+``registry`` are partitioned by dataset, so a job replaces only its own dataset's rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.operators import narratives, profile
+from tallyglass.operators.insights import top_findings
+from tallyglass.operators.json_structure import file_facts
+from tallyglass.sources.tables import Source, folder_name, read_table, replace_dataset_rows, replace_table
+
+
+def _store(rows: DataFrame, library: str, table: str, name: str) -> DataFrame:
+    return replace_dataset_rows(rows, f"{library}/{table}", name).select(F.lit(name).alias("dataset"), "*")
+
+
+def onboard_dataset(spark: SparkSession, upload: Source, name: str, key: str, library: str, *,
+                    ids: Sequence[str] = ()) -> DataFrame:
+    """Store a dataset with its column metrics and documents, then score and register it.
+
+    ``ids`` names further identifier columns, which get no numeric metrics. The registry row is
+    written last, so a dataset is only listed once everything about it is there.
+    """
+    uploaded = read_table(spark, upload)
+    if key not in uploaded.columns:
+        raise ValueError(f"dataset {name} has no key column {key}")
+    location = f"{library}/data/{folder_name(name)}"
+    stored = replace_table(uploaded, location)
+    metrics = _store(profile.column_profile(stored, {key, *ids}), library, "metrics", name)
+    _store(profile.profile_documents(metrics, name), library, "documents", name)
+    entry = profile.dataset_score(stored, metrics, key).withColumns({"key_column": F.lit(key), "location": F.lit(location)})
+    return _store(entry, library, "registry", name)
+
+
+def document_dataset(spark: SparkSession, dataset: Source, name: str, library: str, *, ids: Sequence[str] = ()) -> DataFrame:
+    """Replace a dataset's profile documents."""
+    metrics = profile.column_profile(read_table(spark, dataset), ids)
+    return _store(profile.profile_documents(metrics, name), library, "documents", name)
+
+
+def store_findings(spark: SparkSession, auths: Source, name: str, library: str, *, k: int = 10) -> DataFrame:
+    """Replace a payment dataset's top hypotheses in the insights table."""
+    return _store(top_findings(read_table(spark, auths), k=k), library, "insights", name)
+
+
+def narrate_findings(spark: SparkSession, auths: Source, name: str, library: str) -> DataFrame:
+    """Refresh a payment dataset's findings, and store an explanation and a recommendation for each."""
+    return _store(narratives.finding_narratives(store_findings(spark, auths, name, library)), library, "narratives", name)
+
+
+def narrate_json_files(spark: SparkSession, files: Source, name: str, library: str) -> DataFrame:
+    """Store an explanation and a recommendation for the structure of each JSON file."""
+    return _store(narratives.file_narratives(file_facts(read_table(spark, files))), library, "narratives", name)

@@ -1,0 +1,46 @@
+"""The stored search index, the outcomes of questions, and the table of text vectors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.functions.text import strip
+from tallyglass.operators import search
+from tallyglass.operators.embeddings import Encoder, hashing_encoder, text_id
+from tallyglass.sources.merged import MergedTable
+from tallyglass.sources.tables import Source, folder_name, not_yet_stored, read_table, replace_table
+
+_OUTCOMES = "item_id bigint, route string, doc_id bigint, dataset string"
+
+
+def index_documents(spark: SparkSession, documents: Source, index: str) -> None:
+    """Replace the stored search index of a document table."""
+    texts = read_table(spark, documents)
+    postings = replace_table(search.postings_of(texts), f"{index}/postings")
+    replace_table(search.vocabulary_of(postings, texts), f"{index}/vocabulary")
+
+
+def read_index(spark: SparkSession, index: str) -> search.SearchIndex:
+    return search.SearchIndex(spark.read.parquet(f"{index}/postings"), spark.read.parquet(f"{index}/vocabulary"))
+
+
+def answer_questions(spark: SparkSession, questions: Source, index: str, results: str) -> DataFrame:
+    """Route questions by the stored index, upsert their outcomes, and return all outcomes so far."""
+    outcomes = MergedTable.keyed_by(spark, results, _OUTCOMES, ["item_id"])
+    outcomes.merge(search.route_questions(read_index(spark, index), read_table(spark, questions)))
+    return outcomes.read()
+
+
+def embed_texts(spark: SparkSession, texts: Source, store: str, *, text: str = "text",
+                encoder: Encoder | None = None) -> DataFrame:
+    """Store a vector for each distinct non-blank text that has none yet, and return all stored vectors.
+
+    Vectors are keyed by ``text_id`` and kept apart per encoder.
+    """
+    encoder = encoder or hashing_encoder()
+    path = f"{store}/{folder_name(encoder.name)}"
+    wanted = read_table(spark, texts).where(strip(text) != "").select(text_id(text).alias("text_id"), F.col(text).alias("text"))
+    vectors = encoder.encode(not_yet_stored(wanted.distinct(), path, ["text_id"])).select("text_id", "embedding")
+    vectors.write.mode("append").parquet(path)
+    return spark.read.schema(vectors.schema).parquet(path)

@@ -1,0 +1,28 @@
+"""Reports on uploaded JSON files, and their records as a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.operators.json_structure import file_report, split_records
+from tallyglass.plans.scratch import materialize
+from tallyglass.sources.files import read_whole_files
+from tallyglass.sources.tables import Source, read_table, replace_table
+
+
+def report_json_table(spark: SparkSession, files: Source, report_table: str, *, key: str = "file_id") -> DataFrame:
+    """Store a summary of each JSON file in a table of ``body`` texts. Bad files are reported, too."""
+    return replace_table(file_report(read_table(spark, files), key), report_table)
+
+
+def report_json_folder(spark: SparkSession, folder: str, report_table: str) -> DataFrame:
+    """Store a summary of each JSON file under a folder, keyed by its path."""
+    return report_json_table(spark, read_whole_files(spark, folder), report_table, key="path")
+
+
+def split_json_files(spark: SparkSession, files: Source, output: str, *, key: str = "file_id") -> DataFrame:
+    """Write the files' records as the table ``records``, and the unusable files as ``quarantine``."""
+    parsed = materialize(split_records(read_table(spark, files), key))
+    replace_table(parsed.select(key, F.col("rejected").alias("reason")).where("reason IS NOT NULL"), f"{output}/quarantine")
+    return replace_table(parsed.where("rejected IS NULL").drop("rejected"), f"{output}/records")

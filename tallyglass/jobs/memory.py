@@ -1,0 +1,73 @@
+"""Maintaining the assistant's vector memory store and its index."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.operators import memory
+from tallyglass.operators.vector_index import assign_lists, fit_centres
+from tallyglass.plans.ordered import GroupOrder, row_number
+from tallyglass.plans.ranking import first_per_key
+from tallyglass.sources.database import Database, DatabaseTable
+from tallyglass.sources.merged import MergedTable
+from tallyglass.sources.schemas import MEMORIES
+from tallyglass.sources.tables import Source, read_or_empty, read_table, replace_table, small_table
+
+INDEX_LISTS = 100
+# The index has settled when moving its centres would raise the mean cosine by no more than this.
+SETTLED_COSINE_GAIN = 0.0009
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The stored memories, with the ``request_id`` of those that were saved from a request."""
+    return read_or_empty(spark, store, f"request_id bigint, {MEMORIES}")
+
+
+def save_memories(spark: SparkSession, requests: Source, store: str, *, first_by: str = "ts") -> DataFrame:
+    """Append the questions that the store does not hold yet, under the next free ids, and return them."""
+    stored = read_store(spark, store)
+    last_id = stored.agg(F.max("id")).first()[0] or 0
+    offered = memory.candidates(read_table(spark, requests).withColumn("turn", F.col(first_by)), "turn")
+    fresh = memory.unsaved(offered, stored, ["turn", "request_id"])
+    numbered = GroupOrder.of(offered, [], ["request_id"]).scan(fresh, id=row_number())
+    numbered.withColumn("id", F.col("id") + last_id).select(*stored.columns).write.mode("append").parquet(store)
+    return read_store(spark, store).where(F.col("id") > last_id)
+
+
+def rebuild_memories(spark: SparkSession, requests: Source, store: str) -> DataFrame:
+    """Replace the store by what replaying all requests would save, and return what each of them recalls."""
+    offered = memory.candidates(read_table(spark, requests))
+    first = first_per_key(offered, memory.IDENTITY, ["ts", "request_id"])
+    saved = replace_table(first.withColumnRenamed("request_id", "id"), store)
+    return memory.replay_recalls(offered, saved.withColumnRenamed("id", "request_id"))
+
+
+def sync_memories(spark: SparkSession, memories: Source, stand_in: str, *, table: str = "memories") -> DataFrame:
+    """Upsert memories by id into the database that the environment names, and read the table back.
+
+    Without a database, a table in the folder ``stand_in`` takes its place.
+    """
+    rows = read_table(spark, memories)
+    if database := Database.from_environment(spark):
+        target = DatabaseTable(database, table, MEMORIES, "id", required=memory.IDENTITY)
+    else:
+        target = MergedTable.keyed_by(spark, f"{stand_in}/{table}", MEMORIES, ["id"])
+    filled = {name: F.coalesce(name, F.raise_error(f"a memory has no {name}")) for name in ("id", *memory.IDENTITY)}
+    target.merge(rows.withColumns(filled).select(*filled, "embedding", "ts"))
+    return target.read()
+
+
+def build_memory_index(spark: SparkSession, memories: Source, output: str, *, lists: int = INDEX_LISTS) -> DataFrame:
+    """Cluster the memories by direction; store the ``centres``, and the ``lists`` with one partition each."""
+    indexed = read_table(spark, memories).where(memory.has_direction())
+    # Between vectors of length 1, the squared distance is 2 minus twice the cosine.
+    centres = fit_centres(indexed.select(F.col("embedding").alias("vector")), lists, True, 2 * SETTLED_COSINE_GAIN)
+    centre_rows = small_table(spark, list(enumerate(centres.tolist())), "list_no int, centre array<double>")
+    replace_table(centre_rows.coalesce(1), f"{output}/centres")
+
+    assigned = assign_lists(indexed, "embedding", centres)
+    writer = assigned.hint("rebalance", "list_no").write.partitionBy("list_no")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{output}/lists")
+    stored = spark.read.schema(assigned.schema).parquet(f"{output}/lists")
+    return stored.join(F.broadcast(centre_rows), "list_no").select("id", "list_no", "centre", "cosine")

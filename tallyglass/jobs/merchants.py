@@ -1,0 +1,80 @@
+"""Loading crawler answers, and keeping the product catalog and the site reports."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.functions.text import WHITE_SPACE
+from tallyglass.operators import products, scrapes
+from tallyglass.operators.merchants import site_reports
+from tallyglass.plans.parallel import concurrently
+from tallyglass.plans.scratch import materialize
+from tallyglass.sources.files import replace_text_files
+from tallyglass.sources.merged import MergedTable
+from tallyglass.sources.schemas import SCRAPES
+from tallyglass.sources.tables import Source, append_new, read_table, small_table
+
+UNREADABLE = "unreadable"
+
+
+def ingest_scrapes(spark: SparkSession, inbox: str, output: str, *, multi_line: bool = False) -> DataFrame:
+    """Split the JSON envelopes in a folder into tables, and return the outcome of every scrape so far.
+
+    Files hold an envelope per line or, with ``multi_line``, one envelope or one array of them. The
+    tables are ``outcomes``, ``products``, ``payment_modes``, ``contacts``, ``policies`` and
+    ``quarantine``. Each takes only the rows that it lacks, so the job can be rerun at will.
+    """
+    reader = spark.read.schema(f"{SCRAPES}, raw string").options(multiLine=multi_line, columnNameOfCorruptRecord="raw")
+    envelopes = reader.json(inbox).select("*", F.col("_metadata.file_path").alias("file"))
+    unreadable = F.col("raw").isNotNull() | F.col("request_id").isNull()
+    identity = F.when(unreadable, F.sha2(F.coalesce("raw", F.to_json(F.struct("*"))), 256)).otherwise(F.col("request_id"))
+    envelopes = materialize(envelopes.withColumn("envelope", identity).drop("page_text", "user_prompt"))
+
+    reason = F.when(unreadable, UNREADABLE).otherwise(scrapes.outcome())
+    good = envelopes.where(reason == scrapes.ACCEPTED)
+    bad = envelopes.select("envelope", "request_id", reason.alias("reason"), "error", "file", "raw")
+    outcomes = scrapes.outcomes(envelopes.where(~unreadable))
+    tables = {
+        "outcomes": (outcomes, ["request_id"]),
+        "products": (scrapes.with_prices(scrapes.listed_products(good)), ["request_id", "position"]),
+        "payment_modes": (scrapes.listed_payment_modes(good), ["request_id", "position"]),
+        "contacts": (scrapes.listed_contacts(good), ["request_id", "channel"]),
+        "policies": (scrapes.listed_policies(good), ["request_id"]),
+        "quarantine": (bad.where(F.col("reason") != scrapes.ACCEPTED), ["envelope"]),
+    }
+    concurrently(spark, [partial(append_new, rows, f"{output}/{name}", key) for name, (rows, key) in tables.items()])
+    return spark.read.schema(outcomes.schema).parquet(f"{output}/outcomes").drop("scraped_ts")
+
+
+def _catalog_table(spark: SparkSession, path: str) -> MergedTable:
+    return MergedTable(spark, path, products.SIGHTINGS, products.combine_sightings)
+
+
+def update_catalog(spark: SparkSession, answers: Source, catalog: str, *, load: str | None = None) -> None:
+    """Merge crawler answers into the product catalog. Loads may repeat, overlap and come in any order."""
+    _catalog_table(spark, catalog).merge(products.sightings(read_table(spark, answers)), load)
+
+
+def read_catalog(spark: SparkSession, catalog: str) -> DataFrame:
+    """Every product that a site ever listed, with its latest price and whether it still is."""
+    return products.catalog(_catalog_table(spark, catalog).read())
+
+
+def report_sites(spark: SparkSession, answers: Source, output: str, *, urls: Sequence[str] | None = None) -> DataFrame:
+    """Write a Markdown report for each of the given sites, or for all of them, under ``reports``."""
+    crawled = sites = read_table(spark, answers)
+    if urls is not None:
+        if not all(url and url.strip(WHITE_SPACE) for url in urls):
+            raise ValueError("a blank URL cannot be analysed")
+        sites = small_table(spark, [(url,) for url in urls], "website_url string")
+        crawled = crawled.where(F.col("website_url").isin(list(urls)))
+    reports = materialize(site_reports(crawled, sites))
+    # Readable, yet short and distinct whatever the URL holds.
+    words = F.regexp_replace(F.regexp_replace("website_url", r"\A\w+://", ""), r"[^A-Za-z0-9]+", "-")
+    site = F.concat(F.substring(words, 1, 80), F.lit("_"), F.md5("website_url"))
+    replace_text_files(reports.withColumn("site", site), f"{output}/reports", "site", F.col("report"))
+    return reports

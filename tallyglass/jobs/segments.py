@@ -1,0 +1,13 @@
+"""Readable documents for segment definitions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyglass.operators.segment_rules import readable_rules
+from tallyglass.sources.tables import Source, read_table, replace_table
+
+
+def translate_segments(spark: SparkSession, requests: Source, documents_table: str) -> DataFrame:
+    """Store each request's segments as readable JSON; a malformed request is marked and the others go on."""
+    return replace_table(readable_rules(read_table(spark, requests)), documents_table)

@@ -1,0 +1,25 @@
+"""From raw transcripts to subtitle files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.operators import transcripts
+from tallyglass.sources.files import replace_json, replace_text_files
+from tallyglass.sources.tables import Source, read_table
+
+
+def write_transcript_windows(spark: SparkSession, segments: Source, output: str, *,
+                             width: int = transcripts.WINDOW_SECONDS) -> DataFrame:
+    """Regroup recognised words into fixed windows, and write those as JSON segments."""
+    return replace_json(transcripts.window_text(read_table(spark, segments), width), f"{output}/windows")
+
+
+def write_subtitles(spark: SparkSession, segments: Source, output: str) -> DataFrame:
+    """Write the ``raw`` segments and synchronized ``captions`` as JSON, and one file per recording under ``srt``."""
+    raw = replace_json(transcripts.spoken_segments(read_table(spark, segments)), f"{output}/raw")
+    captions = replace_json(transcripts.split_captions(raw), f"{output}/captions")
+    cues = transcripts.srt_cues(captions)
+    replace_text_files(cues, f"{output}/srt", "rec_id", F.col("cue"), order=["cue_no"])
+    return transcripts.srt_documents(cues)

@@ -1,0 +1,108 @@
+"""How strongly the columns of a table go together, for every pair of them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyglass.functions.columns import is_finite, quoted
+from tallyglass.plans.cells import by_column_no, number_cells
+from tallyglass.plans.crosstabs import crosstabs
+from tallyglass.plans.scratch import materialize
+
+_SUMS = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
+# A variance this small next to the sum of squares that it is taken from has lost too many digits.
+_MIN_RELATIVE_VARIANCE = 1e-4
+
+
+def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Pearson's coefficient for each pair of columns, over the rows where both are finite.
+
+    Each task reduces its centred rows to a few matrix products, which Spark adds up. The rare pair
+    that is constant or nearly so on its shared rows is measured again, on its own.
+    """
+    names = sorted(names)
+    numbers = df.selectExpr(*[f"CAST({quoted(name)} AS DOUBLE) AS c{no}" for no, name in enumerate(names)])
+    # A constant column is centred on its very value, which makes all its sums exactly zero.
+    centre = F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value"))
+    centres = dict(number_cells(df, names).groupBy("column_no").agg(centre).collect())
+    sums = materialize(_pair_sums(numbers, np.array([centres.get(no, 0.0) for no in range(len(names))])))
+
+    n, sum_a, sum_b, sum_aa, sum_bb, sum_ab = map(F.col, _SUMS)
+    spread_a, spread_b = n * sum_aa - sum_a * sum_a, n * sum_bb - sum_b * sum_b
+    unsure = (spread_a < _MIN_RELATIVE_VARIANCE * n * sum_aa) | (spread_b < _MIN_RELATIVE_VARIANCE * n * sum_bb)
+    coefficient = F.try_divide(n * sum_ab - sum_a * sum_b, F.sqrt(spread_a) * F.sqrt(spread_b))
+    result = sums.where(~unsure).select("a", "b", n.cast("long").alias("row_count"), coefficient.alias("correlation"))
+    if doubtful := sums.where(unsure).select("a", "b").collect():
+        result = result.unionByName(_direct_correlations(numbers, doubtful))
+    found = F.col("correlation")
+    return result.select(
+        by_column_no(names, "a").alias("column_a"),
+        by_column_no(names, "b").alias("column_b"),
+        "row_count",
+        F.when(F.abs(found) > 1, F.signum(found)).otherwise(found).alias("correlation"),
+    )
+
+
+def _pair_sums(numbers: DataFrame, centres: np.ndarray) -> DataFrame:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, sums, squares, products = np.zeros((4, len(centres), len(centres)))
+        for batch in batches:
+            values = np.column_stack([array.to_numpy(zero_copy_only=False) for array in batch.columns])
+            present = np.isfinite(values).astype(np.float64)
+            values = np.where(present, values - centres, 0)
+            n += present.T @ present
+            sums += values.T @ present
+            squares += (values * values).T @ present
+            products += values.T @ values
+        a, b = np.triu_indices(len(centres), 1)
+        columns = [a, b, n[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], products[a, b]]
+        yield pa.record_batch(columns, ["a", "b", *_SUMS])
+
+    partial = numbers.mapInArrow(partial_sums, "a bigint, b bigint, " + ", ".join(f"{name} double" for name in _SUMS))
+    return partial.groupBy("a", "b").agg(*[F.sum(name).alias(name) for name in _SUMS])
+
+
+def _direct_correlations(numbers: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    points = ", ".join(f"struct({a}L AS a, {b}L AS b, c{a} AS x, c{b} AS y)" for a, b in pairs)
+    shared = numbers.selectExpr(f"inline(array({points}))").where(is_finite(F.col("x")) & is_finite(F.col("y")))
+    # One row per pair of columns.
+    origins = shared.groupBy("a", "b").agg(F.min("x").alias("x0"), F.min("y").alias("y0"))
+    x, y = F.col("x") - F.col("x0"), F.col("y") - F.col("y0")
+    return shared.join(F.broadcast(origins), ["a", "b"]).groupBy("a", "b").agg(
+        F.count("*").alias("row_count"),
+        F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("correlation"),
+    )
+
+
+def categorical_associations(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Chi-square and Cramer's V for each pair of columns with few values; null is a value."""
+    pair = ("column_a", "column_b")
+    observed = F.col("rows").cast("double")
+    margin_a, margin_b = (F.sum(observed).over(Window.partitionBy(*pair, value)) for value in ("value_a", "value_b"))
+    tables = (
+        crosstabs(df, list(combinations(sorted(names), 2)), F.lit(False))
+        .repartition(*pair)
+        .select(*pair, "rows", (observed / margin_a).alias("share_a"), (observed / margin_b).alias("share_b"))
+        .groupBy(*pair)
+        .agg(
+            F.sum("rows").alias("n"),
+            # The shares of each value add up to 1, so their sum counts the values.
+            F.round(F.sum("share_a")).cast("long").alias("values_a"),
+            F.round(F.sum("share_b")).cast("long").alias("values_b"),
+            # Chi-square over n, in the form to which unseen combinations add nothing.
+            F.greatest(F.sum(F.col("share_a") * F.col("share_b")) - 1, F.lit(0.0)).alias("phi_squared"),
+        )
+    )
+    return tables.select(
+        *pair,
+        "values_a",
+        "values_b",
+        (F.col("n") * F.col("phi_squared")).alias("chi_square"),
+        F.sqrt(F.try_divide("phi_squared", F.least("values_a", "values_b") - 1)).alias("cramers_v"),
+    )

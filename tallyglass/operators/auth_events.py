@@ -1,0 +1,73 @@
+"""Authorization status changes as JSON messages, and the current state that they add up to."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyglass.functions.times import parse_iso_second, second_text
+from tallyglass.plans.ranking import first_per_key
+
+# A state remembers the record that set it, to settle ties with records that come later.
+STATES = """
+    auth_id bigint, approval_status string, status_ts timestamp_ntz,
+    log_ts timestamp_ntz, partition_id bigint, log_offset bigint
+"""
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def event_message() -> Column:
+    """An authorization row as compact JSON, nulls included."""
+    event_ts = second_text(F.col("auth_ts"), "T").alias("event_ts")
+    event = F.struct("auth_id", event_ts, "merchant_id", "processor", "approval_status", "amount")
+    return F.to_json(event, {"ignoreNullFields": "false"})
+
+
+def parse_events(records: DataFrame) -> DataFrame:
+    """Add ``auth_id``, ``approval_status`` and ``status_ts`` to topic records, and a ``reason`` if they are invalid."""
+    # from_json ignores whatever follows a first value. Inside an array, a message is exactly one
+    # value when the closing element, which the message cannot forge, comes second.
+    seal = F.xxhash64("msg_value")
+    framed = F.concat(F.lit("["), "msg_value", F.lit(',{"seal":'), seal, F.lit("}]"))
+    schema = "array<struct<auth_id: variant, approval_status: variant, event_ts: variant, seal: variant>>"
+    event, closing = F.get("parsed", 0), F.get("parsed", 1)
+
+    def typed(value: Column, type_name: str) -> Column:
+        return F.when(F.schema_of_variant(value) == type_name, value.try_cast(type_name))
+
+    is_one_object = event.isNotNull() & typed(closing["seal"], "BIGINT").eqNullSafe(seal)
+    reason = (
+        F.when(F.col("msg_value").isNull(), "no_value")
+        .when(~is_one_object, "not_a_json_object")
+        .when(F.col("auth_id").isNull(), "bad_auth_id")
+        .when(F.col("approval_status").isNull(), "bad_approval_status")
+        .when(F.col("status_ts").isNull(), "bad_event_ts")
+    )
+    return (
+        # Coming out of a generator, the message is parsed once however many filters look at it.
+        records.withColumn("parsed", F.explode(F.array(F.from_json(framed, schema, _STRICT_JSON))))
+        .withColumns({
+            "auth_id": typed(event["auth_id"], "BIGINT"),
+            "approval_status": typed(event["approval_status"], "STRING"),
+            "status_ts": parse_iso_second(typed(event["event_ts"], "STRING")),
+        })
+        .withColumn("reason", reason)
+        .drop("parsed")
+    )
+
+
+def states_from_events(events: DataFrame) -> DataFrame:
+    """The valid ``parse_events`` as states."""
+    return events.where("reason IS NULL").select("auth_id", "approval_status", "status_ts", "log_ts", "partition_id", "log_offset")
+
+
+def states_from_table(auths: DataFrame) -> DataFrame:
+    """Stored authorizations as states that no record has set."""
+    unset = [F.lit(None).alias(name) for name in ("log_ts", "partition_id", "log_offset")]
+    return auths.select("auth_id", "approval_status", F.col("auth_ts").alias("status_ts"), *unset)
+
+
+def newest_states(states: DataFrame) -> DataFrame:
+    """Each authorization's latest state. On a tie a record beats the table, and a later record an earlier one."""
+    order = [F.desc_nulls_last(name) for name in ("status_ts", "log_ts", "partition_id", "log_offset")]
+    return first_per_key(states, ["auth_id"], order)

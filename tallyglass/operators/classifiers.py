@@ -1,0 +1,114 @@
+"""Classifiers over raw columns, and how to judge them.
+
+Every pipeline starts from the table's own columns and a ``label`` of 0 or 1, so
+a saved model scores new rows, with nulls and unseen values, without other code.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyglass.functions.columns import quoted
+from tallyglass.plans.cells import text_cells
+from tallyglass.plans.ordered import GroupOrder, RunningSum
+from tallyglass.plans.ranking import top_k
+
+# What trees read in place of a null.
+MISSING_NUMBER, MISSING_CATEGORY = -1, "unknown"
+# Trees tell this many values of a column apart; any rarer ones share a category.
+_MAX_CATEGORIES = 255
+_NUMBER_BINS = 64
+_HASHED_FEATURES = 1 << 13
+
+
+def _finite(name: str) -> str:
+    number = f"CAST({quoted(name)} AS DOUBLE)"
+    return f"IF(abs({number}) < double('inf'), {number}, NULL)"
+
+
+def _derive(expressions: dict[str, str]) -> SQLTransformer:
+    derived = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__")
+
+
+def _categories(names: Sequence[str]) -> dict[str, str]:
+    return {f"_category_{no}": f"coalesce({quoted(name)}, '{MISSING_CATEGORY}')" for no, name in enumerate(names)}
+
+
+def with_prior(training: DataFrame) -> DataFrame:
+    """Add one featureless row of each class (Laplace's rule), so that a missing class does not stop a fit."""
+    prior = training.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
+    return training.unionByName(prior, allowMissingColumns=True)
+
+
+def fit_logistic(training: DataFrame, numbers: Sequence[str], categories: Sequence[str],
+                 penalty: float = 1e-3, lasso_share: float = 0.0) -> PipelineModel:
+    """A logistic regression on hashed categories, and on roots and logarithms that tame huge numbers."""
+    inputs = _categories(categories)
+    for no, number in enumerate(map(_finite, numbers)):
+        inputs[f"_root_{no}"] = f"coalesce(signum({number}) * sqrt(abs({number})), 0)"
+        inputs[f"_log_{no}"] = f"coalesce(asinh({number}), 0)"
+        inputs[f"_missing_{no}"] = f"double({number} IS NULL)"
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
+    regression = LogisticRegression(regParam=penalty, elasticNetParam=lasso_share, maxIter=50, tol=1e-4)
+    return Pipeline(stages=[_derive(inputs), hasher, regression]).fit(training)
+
+
+def tree_features(training: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> PipelineModel:
+    """Feature vectors for trees: the numbers, then the categories, in the order given."""
+    measures = {f"_number_{no}": f"coalesce(double({quoted(name)}), {MISSING_NUMBER})" for no, name in enumerate(numbers)}
+    measures = {name: f"nanvl({expression}, double('inf'))" for name, expression in measures.items()}
+    texts = _categories(categories)
+    counts = text_cells(training, categories).fillna(MISSING_CATEGORY).groupBy("column_no", "value").count()
+    labels = [{MISSING_CATEGORY} for _ in categories]
+    for row in top_k(counts, ["column_no"], [F.desc("count"), "value"], _MAX_CATEGORIES).collect():
+        labels[row.column_no].add(row.value)
+    indexes = [f"{name}_index" for name in texts]
+    indexer = StringIndexerModel.from_arrays_of_labels(list(map(sorted, labels)), list(texts), indexes, "keep")
+    assembler = VectorAssembler(inputCols=[*measures, *indexes], outputCol="features")
+    return PipelineModel([_derive(measures | texts), indexer, assembler])
+
+
+def category_labels(model: PipelineModel) -> list[tuple[str, ...]]:
+    """For each category of ``tree_features``: the values that its indexes stand for."""
+    return next(stage for stage in model.stages if isinstance(stage, StringIndexerModel)).labelsArray
+
+
+def fit_trees(training: DataFrame, features: PipelineModel, learner: Estimator) -> PipelineModel:
+    """Fit a regression tree or forest to the label, which makes its predictions probabilities.
+
+    On labels of 0 and 1 it splits as a classification tree does, but Spark would merge a
+    classification tree's leaves of the same majority class and lose their different rates.
+    """
+    bins = max(_NUMBER_BINS, *(len(values) + 1 for values in category_labels(features)))
+    vectors = features.transform(training).select("features", "label").persist()
+    try:
+        return PipelineModel([*features.stages, learner.fit(vectors, {learner.maxBins: bins})])
+    finally:
+        vectors.unpersist()
+
+
+def score(model: PipelineModel, df: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and the ``probability`` of label 1."""
+    scored = model.transform(df)
+    is_classifier = "probability" in scored.columns
+    return scored.select(*keep, (vector_to_array("probability")[1] if is_classifier else F.col("prediction")).alias("probability"))
+
+
+def area_under_roc(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group: the exact ``auc`` of ``probability`` on the labelled rows; null when a class is absent."""
+    labelled = scores.where("label IS NOT NULL")
+    positives, negatives = F.col("positives"), F.col("negatives")
+    tied = labelled.groupBy(*keys, "probability").agg(
+        F.sum("label").alias("positives"), F.sum(1 - F.col("label")).alias("negatives")
+    )
+    placed = GroupOrder.of(labelled, keys, ["probability"]).scan(tied, negatives_through=RunningSum(negatives))
+    wins = F.sum(positives * (F.col("negatives_through") - negatives / 2))
+    return placed.groupBy(*keys).agg(F.try_divide(wins, F.sum(positives) * F.sum(negatives)).alias("auc"))

@@ -1,0 +1,53 @@
+"""Converting raw text columns to their declared types, with an account of what could not be read."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyglass.functions.columns import column
+from tallyglass.functions.text import stated_value
+
+_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# How each kind of value must be written. Spark's casts alone would also accept 1e3, 2021 or yes.
+_SPELLINGS = (
+    (T.IntegralType, r"-?[0-9]+"),
+    (T.FractionalType, r"-?[0-9]+(\.[0-9]+)?"),
+    (T.DateType, _DAY),
+    (T.TimestampNTZType, _DAY + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"),
+    (T.BooleanType, r"(?i:true|false)"),
+)
+
+
+def clean_table(df: DataFrame, types: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep``, the text columns in ``types`` converted, and ``lost_columns``.
+
+    Blank and ``N/A`` become null quietly. Other text that is not a value of its type becomes null
+    too, and ``lost_columns`` names the column.
+    """
+    stated = df.select(*map(column, keep), *[stated_value(column(name)).alias(name) for name in types])
+    converted = {name: _convert(column(name), T.DataType.fromDDL(type_name)) for name, type_name in types.items()}
+    lost = [F.when(column(name).isNotNull() & converted[name].isNull(), name) for name in sorted(types)]
+    return stated.select(
+        *map(column, keep),
+        *[value.alias(name) for name, value in converted.items()],
+        F.array_compact(F.array(*lost)).alias("lost_columns"),
+    )
+
+
+def lost_values(cleaned: DataFrame, names: Sequence[str]) -> DataFrame:
+    """How many values each of the named columns lost, zero included."""
+    counts = cleaned.agg(*[F.count_if(F.array_contains("lost_columns", name)).alias(name) for name in names])
+    return counts.unpivot([], None, "column_name", "lost_values")
+
+
+def _convert(text: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StringType):
+        return text
+    for kind, spelling in _SPELLINGS:
+        if isinstance(data_type, kind):
+            return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))
+    raise ValueError(f"text cannot be converted to {data_type.simpleString()}")

@@ -1,0 +1,50 @@
+"""Turning texts into vectors in bulk."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import predict_batch_udf, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyglass.functions.text import search_words
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """``encode`` adds the column ``embedding`` for the column ``text``. Vectors are stored under ``name``."""
+
+    name: str
+    encode: Callable[[DataFrame], DataFrame]
+
+
+def hashing_encoder(dimensions: int = 256) -> Encoder:
+    """Hashed word counts scaled to length 1. It needs no model, and matches shared words rather than meaning."""
+
+    def encode(texts: DataFrame) -> DataFrame:
+        words = texts.withColumn("_words", search_words("text"))
+        counts = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=dimensions).transform(words)
+        scaled = Normalizer(inputCol="_counts", outputCol="_unit").transform(counts)
+        return scaled.select(*texts.columns, vector_to_array("_unit", "float32").alias("embedding"))
+
+    return Encoder(f"word-hash-{dimensions}", encode)
+
+
+def model_encoder(name: str, load_model: Callable[[], Callable[[np.ndarray], np.ndarray]], batch_size: int = 256) -> Encoder:
+    """Use any embedding model: ``load_model`` runs once per worker and returns a function from texts to a matrix."""
+
+    def encode(texts: DataFrame) -> DataFrame:
+        embed = predict_batch_udf(load_model, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size)
+        return texts.withColumn("embedding", embed("text"))
+
+    return Encoder(name, encode)
+
+
+def text_id(text: Column | str) -> Column:
+    """The key under which a text's vector is stored; equal texts share it."""
+    return F.sha2(text, 256)

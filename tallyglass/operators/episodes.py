@@ -1,0 +1,145 @@
+"""The assistant's episodic memory: an append-only log of events, ordered by ``episode_id``."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyglass.operators.conversations import in_session, step_text
+from tallyglass.plans.ordered import Following, GroupOrder, earlier_rows, row_number
+from tallyglass.plans.ranking import top_k
+
+USER, AGENT = "user", "metaagent"
+RECENT_EVENTS = 5
+# What a prompt shows in place of a missing message or an empty memory.
+NOTHING = "None"
+
+
+def _event() -> Column:
+    """An episode as a line of a trace, sortable by its id."""
+    line = F.concat("role", F.lit(": "), F.coalesce("message", F.lit(NOTHING)))
+    return F.struct("episode_id", line.alias("line"))
+
+
+def _trace(events: Column) -> Column:
+    return F.when(F.size(events) > 0, F.array_join(F.sort_array(events)["line"], "\n")).otherwise(NOTHING)
+
+
+def last_events(episodes: DataFrame, n: int = RECENT_EVENTS) -> DataFrame:
+    """Each session's last ``n`` events, oldest first: over all roles (null ``role_filter``) and per role."""
+    # The last events of a session are all among the last events of their role.
+    per_role = top_k(episodes.drop("ts"), ["session_id", "role"], [F.desc("episode_id")], n).drop("place")
+    selections = per_role.withColumn("role_filter", F.explode(F.array(F.lit(None), "role")))
+    selection = ["session_id", "role_filter"]
+    kept = top_k(selections, selection, [F.desc("episode_id")], n, "age")
+    return top_k(kept, selection, ["episode_id"], n).select(*selection, "place", "episode_id", "role", "message")
+
+
+def session_traces(episodes: DataFrame, sessions: DataFrame, n: int = RECENT_EVENTS) -> DataFrame:
+    """Per session in either input: its event count, its last ``n`` events as text, and the newest one."""
+    episodes = in_session(episodes)
+    counts = (
+        episodes.select("session_id", "episode_id")
+        .unionByName(in_session(sessions).select("session_id"), allowMissingColumns=True)
+        .groupBy("session_id")
+        .agg(F.count("episode_id").alias("events"))
+    )
+    recent = top_k(episodes, ["session_id"], [F.desc("episode_id")], n).groupBy("session_id").agg(
+        F.collect_list(_event()).alias("recent"),
+        F.max_by("role", "episode_id").alias("last_role"),
+        F.max_by("message", "episode_id").alias("last_message"),
+    )
+    return counts.join(recent, "session_id", "left").select(
+        "session_id", "events", _trace(F.col("recent")).alias("trace"), "last_role", "last_message"
+    )
+
+
+@dataclass(frozen=True)
+class _GreatestBefore:
+    """The ``n`` greatest non-null values among the earlier rows, as a scan for ``GroupOrder``.
+
+    Each running maximum hands the value that it displaces, or does not take, on to the next.
+    All of them share one sort.
+    """
+
+    value: Column
+    n: int
+
+    def within_block(self, rows, name, window):
+        places = [f"_{name}_{place}" for place in range(self.n)]
+        rows, offered = rows.withColumn(name, self.value), F.col(name)
+        for place in places:
+            rows = rows.withColumn(place, F.max(offered).over(earlier_rows(window)))
+            rows = rows.withColumn(name, F.when(offered.isNotNull() & F.col(place).isNotNull(), F.least(offered, place)))
+        return rows.withColumn(name, F.array_compact(F.array(*places))).drop(*places)
+
+    def summary(self, found, order):
+        return self._greatest(F.array_compact(F.max_by(F.array_append(found, self.value), order)))
+
+    def carried(self, summary, blocks):
+        return self._greatest(F.flatten(F.collect_list(summary).over(earlier_rows(blocks))))
+
+    def complete(self, found, carried):
+        return F.coalesce(self._greatest(F.concat(found, carried)), found)
+
+    def _greatest(self, values: Column) -> Column:
+        return F.slice(F.sort_array(values, asc=False), 1, self.n)
+
+
+def traces_before(requests: DataFrame, episodes: DataFrame, n: int = RECENT_EVENTS) -> DataFrame:
+    """Per valid request: as ``episodic_trace``, the last ``n`` events of its session with an earlier time.
+
+    Times may disagree with the log's order, so requests and events are swept together by time
+    while the ``n`` greatest ids are kept. Requests are never paired with their session's events.
+    """
+    asked = in_session(requests).select("session_id", "ts", "request_id").distinct()
+    happened = episodes.dropna(subset=["ts"]).select("session_id", "ts", "episode_id", _event().alias("event"))
+    timeline = asked.unionByName(happened, allowMissingColumns=True)
+    # A request has no episode_id, which puts it ahead of the events of the same instant.
+    swept = GroupOrder.of(timeline, ["session_id"], ["ts", "episode_id"]).scan(
+        timeline, recent=_GreatestBefore(F.col("event"), n)
+    )
+    return swept.where("episode_id IS NULL").select("request_id", _trace(F.col("recent")).alias("episodic_trace"))
+
+
+def turn_pairs(episodes: DataFrame) -> DataFrame:
+    """Each user event with the agent event that directly follows it in its session, if one does."""
+    followed = GroupOrder.of(episodes, ["session_id"], ["episode_id"]).scan(
+        episodes, after=Following(F.struct("role", "episode_id", "message"))
+    )
+    reply = F.when(F.col("after.role") == AGENT, F.col("after"))
+    return followed.where(F.col("role") == USER).select(
+        "episode_id",
+        "session_id",
+        "ts",
+        F.col("message").alias("user_message"),
+        reply["episode_id"].alias("response_id"),
+        reply["message"].alias("agent_response"),
+    )
+
+
+def decision_events(requests: DataFrame) -> DataFrame:
+    """Two events for each step of every valid request: the user's message, and what the supervisor said."""
+    messages = F.flatten(F.transform("steps", lambda step: F.array("message", step_text(step))))
+    return (
+        in_session(requests)
+        .select("request_id", "session_id", "ts", messages.alias("messages"))
+        .distinct()
+        .select("request_id", "session_id", "ts", F.posexplode("messages").alias("position", "message"))
+        .select(
+            "request_id",
+            (F.col("position") + 1).alias("event_no"),
+            "session_id",
+            "ts",
+            F.when(F.col("position") % 2 == 0, USER).otherwise(AGENT).alias("role"),
+            "message",
+        )
+    )
+
+
+def with_episode_ids(events: DataFrame, after: int) -> DataFrame:
+    """Give ``decision_events`` consecutive ids above ``after``, in the order in which they happened."""
+    numbered = GroupOrder.of(events, [], ["ts", "request_id", "event_no"]).scan(events, episode_id=row_number())
+    return numbered.withColumn("episode_id", F.col("episode_id") + after)

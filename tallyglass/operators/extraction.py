@@ -1,0 +1,115 @@
+"""Reading products, refund terms, ways to pay and contacts off a shop page, as a prompt asks.
+
+Pages may be HTML or Markdown. The answer has the crawler's own ``result`` shape,
+so the product and merchant operators apply to it. Extraction is by rule: it finds
+what a page states in the usual words, and nothing else.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyglass.functions.money import NUMBER, amount
+from tallyglass.functions.text import WHITE_SPACE, squeeze
+from tallyglass.operators import pages
+from tallyglass.operators.scrapes import NO_POLICY
+from tallyglass.plans.skew import spread
+
+# The words by which a prompt asks for each part. A prompt with none of them gets all parts.
+_REQUESTS = {
+    "products": r"product|goods|item|price|sell|sold|offer|range",
+    "return_refund_policy": r"refund|return|policy|terms",
+    "payment_mode": r"pay|terms",
+    "contact_information": r"contact|social|reach|mail",
+}
+_CURRENCY_SIGNS = {"$": "USD", "€": "EUR", "£": "GBP", "₹": "INR", "¥": "JPY"}
+_CURRENCY_CODES = (*_CURRENCY_SIGNS.values(), "AUD", "BRL", "CAD", "CHF", "MXN", "SGD")
+_PAYMENT_MODES = (
+    "American Express", "Apple Pay", "bank transfer", "Bitcoin", "cash on delivery", "credit card", "crypto",
+    "debit card", "gift card", "Google Pay", "Mastercard", "PayPal", "UPI", "Visa", "wire transfer",
+)
+_CURRENCY = rf"[{''.join(_CURRENCY_SIGNS)}]|\b(?:{'|'.join(_CURRENCY_CODES)})"
+_OFFER = rf"\A(.*?)(?:\b(?i:only|just|now|for|from|at) )?({_CURRENCY}) ?({NUMBER})"
+_NOT_A_PRODUCT = r"(?i)\A(?:save|shipping|postage|delivery|total|subtotal|original price)\b|\b(?:over|above|under)\z"
+_POLICY = r"(?i)\b(?:refund|returns?\b|exchange|repay|money.back|sales are final|send it back)"
+_DENIAL = r"(?i)\b(?:no|not|never|except)\b[^.;\n]*"
+_BLOCK_TAG = r"(?i)(?=</?(?:p|div|li|tr|br|h[1-6]|ul|ol|table|section|article|footer|nav)\b)"
+
+
+def html_content(captured: DataFrame) -> DataFrame:
+    """Replace ``html`` by ``content``, with a line for each block of text, and ``links``."""
+    flowed = F.translate(pages.markup(F.col("html")), "\r\n", "  ")
+    return (
+        spread(captured)
+        .withColumn("html", flowed)
+        .withColumns({
+            "content": pages.body_text(F.regexp_replace("html", _BLOCK_TAG, "\n")),
+            "links": pages.links(F.col("html")),
+        })
+        .drop("html")
+    )
+
+
+def markdown_content(captured: DataFrame, text: str) -> DataFrame:
+    """Replace the Markdown column ``text`` by ``content`` and ``links``."""
+    links = F.regexp_extract_all(text, F.lit(r"https?://[^\s)>\]]+|(?<=\]\()[^\s)]+"), 0)
+    return captured.withColumns({"content": F.translate(text, "*#`", ""), "links": links}).drop(text)
+
+
+def extract(content: DataFrame, prompt: Column) -> DataFrame:
+    """Replace ``content`` and ``links`` by ``result``; the parts that the prompt does not ask for are null."""
+    text = F.coalesce("content", F.lit(""))
+    sentences = F.col("_sentences")
+    parts = {
+        "products": _products(sentences),
+        "return_refund_policy": _policy(sentences),
+        "payment_mode": _payment_modes(text),
+        "contact_information": _contacts(text, F.col("links")),
+    }
+    asks = {part: F.coalesce(prompt, F.lit("")).rlike(rf"(?i)\b(?:{words})") for part, words in _REQUESTS.items()}
+    asks_for_all = ~F.greatest(*asks.values())
+    result = F.struct(*[F.when(asks[part] | asks_for_all, value).alias(part) for part, value in parts.items()])
+    return (
+        content.withColumn("_sentences", F.split(text, r"\n|(?<=[.!?]) "))
+        .withColumn("result", result)
+        .drop("content", "links", "_sentences")
+    )
+
+
+def _products(sentences: Column) -> Column:
+    codes = F.create_map(*[F.lit(text) for pair in _CURRENCY_SIGNS.items() for text in pair])
+
+    def product(sentence: Column) -> Column:
+        name, currency, digits = (F.regexp_extract(sentence, _OFFER, group) for group in (1, 2, 3))
+        price = F.concat_ws(" ", F.coalesce(codes[currency], currency), amount(digits))
+        name = F.btrim(name, F.lit(WHITE_SPACE + "-–—:>|(•"))
+        return F.struct(name.alias("name"), F.lit(None).cast("string").alias("vendor"), price.alias("price"))
+
+    priced = F.filter(sentences, lambda sentence: sentence.rlike(rf"(?:{_CURRENCY})\s*[0-9]"))
+    offers = F.transform(F.transform(priced, squeeze), product)
+    return F.array_distinct(F.filter(offers, lambda offer: (offer["name"] != "") & ~offer["name"].rlike(_NOT_A_PRODUCT)))
+
+
+def _policy(sentences: Column) -> Column:
+    stated = F.array_join(F.filter(sentences, lambda sentence: sentence.rlike(_POLICY)), " ")
+    return F.coalesce(squeeze(stated), F.lit(NO_POLICY))
+
+
+def _payment_modes(text: Column) -> Column:
+    """The known ways to pay that the page names, other than after a denial such as "no"."""
+    pattern = rf"{_DENIAL}|\b({'|'.join(map(re.escape, _PAYMENT_MODES))})(?:s|currency)?\b"
+    spellings = F.create_map(*[F.lit(name) for mode in _PAYMENT_MODES for name in (mode.lower(), mode)])
+    named = F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
+    return F.array_distinct(F.transform(named, lambda mode: spellings[F.lower(mode)]))
+
+
+def _contacts(text: Column, links: Column) -> Column:
+    def first_link(pattern: str) -> Column:
+        return F.get(F.filter(links, lambda link: link.rlike(f"(?i){pattern}")), 0)
+
+    contact = F.coalesce(first_link("contact|^mailto:"), F.concat(F.lit("mailto:"), F.get(pages.emails(text), 0)))
+    social = [first_link(rf"//(?:\w+\.)?{network}\.com/").alias(network) for network in ("facebook", "instagram")]
+    return F.struct(contact.alias("contact_page"), F.struct(*social).alias("social_media"))

@@ -1,0 +1,50 @@
+"""Forecasting daily failure rates from the days before."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key's level starts from the overall rate as if from this many authorizations.
+_PRIOR_AUTHS = 50
+# Rates are expected to drift by about this much a day, which keeps noise from passing for a trend.
+_TYPICAL_DAILY_DRIFT = 2e-4
+# How much a day's true rate varies, outages included; no volume makes one day surer than this.
+_DAY_TO_DAY_SPREAD = 0.03
+
+
+def failure_forecast(daily: DataFrame, by: str, first_day: date, last_day: date) -> DataFrame:
+    """Per key seen before ``first_day`` and day up to ``last_day``: the predicted and the actual failure rate.
+
+    ``daily`` holds ``daily_failures``. The model is a ridge regression of rate on time per key,
+    solved in closed form inside one aggregation. It reads only the days before ``first_day``.
+    """
+    history = daily.where(F.col("day") < first_day)
+    overall = history.select((F.sum("failed") + 1) / (F.sum("auths") + 2)).scalar()
+    noise = F.col("overall") * (1 - F.col("overall"))
+    time, rate = F.datediff("day", F.lit(first_day)), F.col("failed") / F.col("auths")
+    weight = 1 / (noise / F.col("auths") + _DAY_TO_DAY_SPREAD**2)
+
+    total, prior = F.sum(weight), _PRIOR_AUTHS / noise
+    mean_time = F.sum(weight * time) / total
+    covariance = F.sum(weight * time * rate) - mean_time * F.sum(weight * rate)
+    variance = F.sum(weight * time * time) - mean_time * mean_time * total
+    lines = history.withColumn("overall", overall).groupBy(by, "overall").agg(
+        mean_time.alias("mean_time"),
+        ((F.sum(weight * rate) + prior * F.col("overall")) / (total + prior)).alias("level"),
+        (covariance / (variance + _TYPICAL_DAILY_DRIFT**-2)).alias("slope"),
+    )
+    predicted = F.col("level") + F.col("slope") * (time - F.col("mean_time"))
+    return (
+        lines.withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+        .join(daily, [by, "day"], "left")
+        .select(
+            by,
+            "day",
+            F.coalesce("auths", F.lit(0)).alias("auths"),
+            rate.alias("actual_rate"),
+            F.greatest(F.lit(0.0), F.least(F.lit(1.0), predicted)).alias("predicted_rate"),
+        )
+    )

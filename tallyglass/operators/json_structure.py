@@ -1,0 +1,211 @@
+"""The structure of uploaded JSON files of unknown shape.
+
+The input has one row per file, with the whole text in ``body``. A file's
+*records* are the items or values of its root. Each body is parsed once, in a
+task, and reduced to counts per path; Spark merges those across files.
+"""
+
+from __future__ import annotations
+
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyglass.functions.jsontext import EMPTY_LIST, compact, leaf_paths, parse, type_name
+from tallyglass.plans.expand import expand
+from tallyglass.plans.scratch import materialize
+from tallyglass.plans.skew import salted_join, spread
+
+OK, INVALID, UNSUPPORTED_ROOT = "ok", "invalid", "unsupported_root"
+# The quick look at a file walks this many items of each array, and shows this many records.
+SAMPLE_SIZE = 3
+
+_SCHEMA_TYPES = {
+    "dict": "object", "list": "array", "str": "string", "int": "integer",
+    "float": "number", "bool": "boolean", "NoneType": "null",
+}
+_ABSENT_TYPES = ("NoneType", EMPTY_LIST)
+
+
+def _open(body: str | None) -> tuple[str, dict | list]:
+    """The file's status and its root, which is empty unless the status is ok."""
+    try:
+        root = parse(body)
+    except ValueError:
+        return INVALID, []
+    return (OK, root) if isinstance(root, (dict, list)) else (UNSUPPORTED_ROOT, [])
+
+
+def _records(root: dict | list) -> list:
+    return list(root.values()) if isinstance(root, dict) else root
+
+
+def _path_usage(records: list) -> list[tuple[str, int, list[str]]]:
+    """For every path inside the records: how many have it, and with which types."""
+    holders, types = Counter(), defaultdict(set)
+    for record in records:
+        leaves = set(leaf_paths(record))
+        holders.update({path for path, _ in leaves})
+        for path, name in leaves:
+            types[path].add(name)
+    return [(path, holders[path], sorted(types[path])) for path in sorted(holders)]
+
+
+def _is_inconsistent(types: Column) -> Column:
+    return F.size(F.array_except(types, F.lit(list(_ABSENT_TYPES)))) > 1
+
+
+def split_records(files: DataFrame, key: str = "file_id") -> DataFrame:
+    """One row per record. A file that cannot be split gives one row with only a ``rejected`` reason."""
+
+    def rows(body: str | None) -> Iterator[tuple]:
+        status, root = _open(body)
+        if status != OK:
+            yield None, None, None, None, None, status
+        keyed = root.items() if isinstance(root, dict) else ((None, item) for item in root)
+        for number, (record_key, record) in enumerate(keyed, 1):
+            size = len(record) if isinstance(record, (dict, list)) else None
+            yield number, record_key, type_name(record), size, compact(record), None
+
+    columns = "record_no bigint, record_key string, record_type string, size int, record string, rejected string"
+    return expand(spread(files.select(key, "body")), "body", rows, columns)
+
+
+def path_types(files: DataFrame, key: str = "file_id", items_per_array: int | None = SAMPLE_SIZE) -> DataFrame:
+    """Per file and path from its root: the type met there last."""
+
+    def rows(body: str | None) -> Iterator[tuple]:
+        status, root = _open(body)
+        if status == OK:
+            yield from dict(leaf_paths(root, items_per_array)).items()
+
+    return expand(spread(files.select(key, "body")), "body", rows, "path string, value_type string")
+
+
+def file_facts(files: DataFrame, key: str = "file_id") -> DataFrame:
+    """Per file: status, size, paths and samples, and the paths that are missing or change type."""
+
+    def rows(body: str | None) -> Iterator[tuple]:
+        status, root = _open(body)
+        if status != OK:
+            yield status, None, None, None, None, None, None
+            return
+        records = _records(root)
+        paths = sorted({path for path, _ in leaf_paths(root, SAMPLE_SIZE)})
+        record_types = sorted(set(map(type_name, records)))
+        samples = compact(records[:SAMPLE_SIZE])
+        yield status, len(records), paths, samples, type_name(root), record_types, _path_usage(records)
+
+    facts = expand(
+        spread(files.select(key, "body")),
+        "body",
+        rows,
+        "status string, records bigint, unique_keys array<string>, samples string, root_type string, "
+        "record_types array<string>, usage array<struct<path: string, records: bigint, types: array<string>>>",
+    )
+    return facts.withColumns({
+        "has_nested": F.exists("unique_keys", lambda path: path.contains(".") | path.contains("[]")),
+        "missing_keys": F.filter("usage", lambda use: use["records"] < F.col("records"))["path"],
+        "inconsistent_keys": F.filter("usage", lambda use: _is_inconsistent(use["types"]))["path"],
+    }).drop("usage")
+
+
+def file_report(files: DataFrame, key: str = "file_id") -> DataFrame:
+    """Per file: its status and, when it is ok, its facts with a summary in six numbered lines."""
+    summary = F.format_string(
+        "1. Records: %d\n2. Keys: %s\n3. Nesting: %s\n4. Samples: %s\n"
+        "5. Structural issues: %d keys missing from some records, %d keys of changing type\n"
+        "6. Data structure: %s of %s",
+        "records",
+        F.to_json("unique_keys"),
+        F.when(F.col("has_nested"), "nested").otherwise("flat"),
+        "samples",
+        F.size("missing_keys"),
+        F.size("inconsistent_keys"),
+        "root_type",
+        F.when(F.col("records") == 0, "nothing").otherwise(F.array_join("record_types", " | ")),
+    )
+    # JSON may hold line breaks other than the line feed unescaped.
+    six_lines = F.regexp_replace(summary, r"[\v&&[^\n]]", " ")
+    return file_facts(files, key).select(
+        key, "status", "records", "unique_keys", "has_nested", "samples",
+        F.when(F.col("status") == OK, six_lines).alias("summary"),
+    )
+
+
+def key_issues(files: DataFrame, dataset: str = "dataset") -> DataFrame:
+    """Per dataset and path within its records: how many records have it, and with which types."""
+
+    def rows(body: str | None) -> list[tuple]:
+        records = _records(_open(body)[1])
+        return [(None, len(records), []), *_path_usage(records)]
+
+    per_file = expand(
+        spread(files.select(dataset, "body")), "body", rows, "path string, records bigint, types array<string>"
+    )
+    # The row without a path counts all records. There are only a few possible lists of types.
+    usage = materialize(per_file.groupBy(dataset, "path").agg(
+        F.sum("records").alias("records"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("types")))).alias("types"),
+    ))
+    totals = usage.where("path IS NULL").select(dataset, F.col("records").alias("all_records"))
+    return salted_join(usage.where("path IS NOT NULL"), totals, [dataset]).select(
+        dataset,
+        "path",
+        "records",
+        (F.col("records") / F.col("all_records")).alias("share"),
+        "types",
+        (F.col("records") < F.col("all_records")).alias("missing"),
+        _is_inconsistent(F.col("types")).alias("inconsistent"),
+    )
+
+
+def merged_schema(files: DataFrame, dataset: str = "dataset") -> DataFrame:
+    """Per dataset with records: their number, and one JSON Schema that covers them all.
+
+    Values are counted per place and type across all files first, so what is gathered for a
+    dataset is as large as its schema, however many records there are.
+    """
+    per_file = expand(
+        spread(files.select(dataset, "body")), "body", _count_values, "place array<string>, type string, n bigint"
+    )
+    counts = per_file.groupBy(dataset, "place", "type").agg(F.sum("n").alias("n"))
+    outlines = counts.groupBy(dataset).agg(F.array_sort(F.collect_list(F.struct("place", "type", "n"))).alias("counts"))
+    return expand(outlines, "counts", _render_schema, "records bigint, merged_schema string")
+
+
+def _count_values(body: str | None) -> Iterator[tuple]:
+    """Count a file's values by type and place: the keys that lead there, with None for array items."""
+    counts = Counter()
+    pending: list[tuple[tuple, Any]] = [((), record) for record in _records(_open(body)[1])]
+    while pending:
+        place, value = pending.pop()
+        counts[place, _SCHEMA_TYPES[type_name(value)]] += 1
+        if isinstance(value, dict):
+            pending += [((*place, key), member) for key, member in value.items()]
+        elif isinstance(value, list):
+            pending += [((*place, None), item) for item in value]
+    return ((place, name, n) for (place, name), n in counts.items())
+
+
+def _render_schema(counts: list[dict]) -> Iterator[tuple]:
+    """Nest sorted value counts. A key is required when it has as many values as its parent has objects."""
+    by_place = defaultdict(Counter)
+    for count in counts:
+        by_place[tuple(count["place"])][count["type"]] = count["n"]
+    nodes = defaultdict(dict)
+    for place, types in by_place.items():
+        node = nodes[place]
+        if (*place, None) in by_place:
+            node["items"] = nodes[(*place, None)]
+        if "object" in types:
+            node.update(properties={}, required=[])
+        node["type"] = [name for name in types if name != "integer" or "number" not in types]
+        if place and place[-1] is not None:
+            nodes[place[:-1]]["properties"][place[-1]] = node
+            if types.total() == by_place[place[:-1]]["object"]:
+                nodes[place[:-1]]["required"].append(place[-1])
+    yield by_place[()].total(), compact(nodes[()])

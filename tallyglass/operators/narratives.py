@@ -1,0 +1,77 @@
+"""Explanations and recommendations in plain words. Every statement is filled in from a computed figure."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyglass.operators.json_structure import INVALID, UNSUPPORTED_ROOT
+
+# Fewer standard errors than this may be chance, given how many slices are searched.
+_CLEAR_DEVIATION = 4
+# What to do about a slice that is approved too rarely, by the start of its dimension's name.
+_REMEDIES = {
+    "verification": "Review the verification flow, and offer another method when one fails.",
+    "processor": "Raise the failures with the processor, and route traffic to a better one meanwhile.",
+    "issuer": "Take up the decline reasons with the issuers concerned.",
+    "merchant": "Review these merchants' risk settings and the quality of the data that they send.",
+    "cross_border": "Consider local acquiring for the busiest corridors.",
+}
+_GENERAL_REMEDY = "Break this slice down by decline message to find what drives its failures."
+
+
+def finding_narratives(findings: DataFrame) -> DataFrame:
+    """For each of the ``top_findings``: how large and how certain the effect is, and what to do next."""
+    overall, gap = F.col("overall_rate"), F.col("rate") - F.col("overall_rate")
+    deviation = F.coalesce(F.try_divide("score", F.sqrt(overall * (1 - overall))), F.lit(0.0))
+    remedy = F.coalesce(
+        *[F.when(F.col("dimension").startswith(start), advice) for start, advice in _REMEDIES.items()],
+        F.lit(_GENERAL_REMEDY),
+    )
+    return findings.select(
+        F.concat_ws("=", "dimension", "value").alias("subject"),
+        F.format_string(
+            "%s That is about %.0f approvals %s than the overall rate would give, or %.1f standard errors.",
+            "hypothesis", F.abs(gap) * F.col("auths"), F.when(gap < 0, "fewer").otherwise("more"), deviation,
+        ).alias("explanation"),
+        F.when(deviation < _CLEAR_DEVIATION, "Gather more payments before acting: this may be chance.")
+        .when(gap > 0, "Find out what this slice does well, and whether other payments could do the same.")
+        .otherwise(remedy)
+        .alias("recommendation"),
+    )
+
+
+def file_narratives(facts: DataFrame, key: str = "file_id") -> DataFrame:
+    """For each of the ``file_facts``: what the JSON file holds, and how to make it fit for analysis."""
+    status, records = F.col("status"), F.col("records")
+
+    def about(paths: str, sentence: str) -> Column:
+        return F.when(F.size(paths) > 0, F.format_string(sentence, F.to_json(paths)))
+
+    shape = F.format_string(
+        "The root is a %s of %d records (%s) with %d key paths.",
+        "root_type", records, F.array_join("record_types", ", "), F.size("unique_keys"),
+    )
+    findings = F.concat_ws(
+        " ", shape, about("missing_keys", "Some records lack %s."), about("inconsistent_keys", "The type of %s varies.")
+    )
+    steps = F.concat_ws(
+        " ",
+        about("inconsistent_keys", "Agree on one type for %s, or read them as text."),
+        F.when(F.size("missing_keys") > 0, "Declare the keys that some records lack as nullable."),
+        F.when(F.exists("unique_keys", lambda path: path.rlike(r"(?s).\[\]")), "Explode the inner arrays into tables of their own."),
+    )
+    return facts.select(
+        F.col(key).cast("string").alias("subject"),
+        F.when(status == INVALID, "The file is not one valid JSON value.")
+        .when(status == UNSUPPORTED_ROOT, "The file holds a single scalar and no records.")
+        .when(records == 0, "The file is valid but holds no records.")
+        .otherwise(findings)
+        .alias("explanation"),
+        F.when(status == INVALID, "Ask for the file again; it may have been cut off.")
+        .when(status == UNSUPPORTED_ROOT, "Ask the sender for an array or object of records.")
+        .when(records == 0, "Check with the sender whether the export was meant to be empty.")
+        .when(steps == "", "Load it as a table as it is.")
+        .otherwise(steps)
+        .alias("recommendation"),
+    )

@@ -1,0 +1,30 @@
+"""What all analyses of card authorizations agree on."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+AMOUNT_TOTAL_TYPE = "decimal(22,2)"
+
+
+def each_once(auths: DataFrame, *columns: Column | str) -> DataFrame:
+    """``auth_id`` and the given columns, once for an authorization that was delivered repeatedly.
+
+    Rows with one id are copies, so narrowing them first shuffles only what the caller needs.
+    """
+    return auths.select("auth_id", *columns).distinct()
+
+
+def decided(auths: DataFrame, *columns: Column | str) -> DataFrame:
+    """Like ``each_once``, for the authorizations whose status is known, with the flag ``approved``."""
+    return each_once(auths.where("approval_status IS NOT NULL"), is_approved().alias("approved"), *columns)
+
+
+def is_approved() -> Column:
+    return F.col("approval_status") == "approved"
+
+
+def total_amount(amount: Column | str = "amount") -> Column:
+    """The sum of the non-null amounts; 0 without any."""
+    return F.coalesce(F.sum(amount), F.lit(0)).cast(AMOUNT_TOTAL_TYPE)

@@ -1,0 +1,101 @@
+"""What shop sites sell, and at which prices."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyglass.operators.scrapes import accepted, latest_per_site, listed_products, with_prices
+from tallyglass.plans.ordered import GroupOrder
+from tallyglass.plans.quantiles import exact_quantiles
+from tallyglass.plans.scratch import materialize
+from tallyglass.plans.skew import salted_join
+
+SIGHTINGS = """
+    website_url string, name string, vendor string, first_seen timestamp_ntz, last_seen timestamp_ntz,
+    last_request_id string, position int, price_raw string
+"""
+
+
+def distinct_products(scrapes: DataFrame) -> DataFrame:
+    """Per accepted scrape: its distinct products, how often each is listed, and its price."""
+    listings = listed_products(accepted(scrapes)).distinct()
+    counted = listings.groupBy("request_id", "name", "vendor", "price_raw", "website_url").agg(
+        F.count("*").cast("int").alias("listings")
+    )
+    return with_prices(counted)
+
+
+def current_products(scrapes: DataFrame) -> DataFrame:
+    """The distinct products of each site's latest scrape, with their prices."""
+    latest = latest_per_site(scrapes, "result.products")
+    listings = listed_products(latest, "products").select("website_url", "name", "vendor", "price_raw")
+    return with_prices(listings.distinct())
+
+
+def vendor_summary(scrapes: DataFrame) -> DataFrame:
+    """Per vendor and currency: the products on offer now, on how many sites, and their price range."""
+    return current_products(scrapes).groupBy("vendor", "currency").agg(
+        F.count("*").alias("products"),
+        F.count_distinct("website_url").alias("sites"),
+        F.min("price").alias("min_price"),
+        F.avg(F.col("price").cast("double")).alias("avg_price"),
+        F.max("price").alias("max_price"),
+    )
+
+
+def below_market(scrapes: DataFrame, min_sites: int = 3, share_of_market: float = 0.5) -> DataFrame:
+    """The offers below a share of the median that at least ``min_sites`` sites ask for the product."""
+    product = ["name", "vendor", "currency"]
+    offers = materialize(
+        current_products(scrapes)
+        .dropna(subset=["name", "vendor"])
+        .where("price > 0")
+        .groupBy("website_url", *product)
+        .agg(F.min("price").alias("price"))
+    )
+    order = GroupOrder.of(offers, product, ["price"])
+    market = exact_quantiles(offers, product, "price", {"market_price": 0.5}, order).where(F.col("count") >= min_sites)
+    # In decimals, so that a price of exactly the share is never taken for a lower one.
+    limit = F.col("market_price").cast("decimal(21,3)") * F.lit(share_of_market).cast("decimal(8,6)")
+    return (
+        salted_join(offers, market, product, hot=order.hot)
+        .where(F.col("price") < limit)
+        .select("website_url", *product, "price", "market_price", F.col("count").alias("sites"))
+    )
+
+
+def sightings(scrapes: DataFrame) -> DataFrame:
+    """What accepted scrapes add to a catalog: a row per named product, and a nameless one for the visit itself.
+
+    The visit is what delists products, also when the scrape lists none at all.
+    """
+    visits = accepted(scrapes)
+    return (
+        listed_products(visits)
+        .where("name IS NOT NULL")
+        .unionByName(visits.select("request_id", "website_url", "scraped_ts"), allowMissingColumns=True)
+        .withColumn("first_seen", F.col("scraped_ts"))
+        .withColumnsRenamed({"scraped_ts": "last_seen", "request_id": "last_request_id"})
+    )
+
+
+def combine_sightings(rows: DataFrame) -> DataFrame:
+    """One row per site and product. The order and repetition of the rows do not matter."""
+    latest = F.max(F.struct("last_seen", "last_request_id", (-F.col("position")).alias("priority"), "price_raw"))
+    return (
+        rows.groupBy("website_url", "name", "vendor")
+        .agg(F.min("first_seen").alias("first_seen"), latest.alias("latest"))
+        .selectExpr(
+            "website_url", "name", "vendor", "first_seen", "latest.last_seen", "latest.last_request_id",
+            "-latest.priority AS position", "latest.price_raw",
+        )
+    )
+
+
+def catalog(combined: DataFrame) -> DataFrame:
+    """Every product ever seen; it is ``listed`` when the site's last visit saw it."""
+    visits = combined.where("name IS NULL").select("website_url", F.col("last_request_id").alias("last_visit"))
+    return salted_join(combined.where("name IS NOT NULL"), visits, ["website_url"]).selectExpr(
+        "website_url", "name", "vendor", "first_seen", "last_seen", "price_raw", "last_request_id = last_visit AS listed"
+    )

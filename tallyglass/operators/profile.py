@@ -1,0 +1,163 @@
+"""Describing any table column by column. Every row counts, repeated ones too."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyglass.functions.columns import is_number, quoted
+from tallyglass.functions.times import second_text
+from tallyglass.plans.cells import by_column_no, cells, number_cells, text_cells
+from tallyglass.plans.ranking import top_k
+from tallyglass.sources.tables import small_table
+
+# For each metric that gets a document: the profile's column, and how a sentence names it.
+_DOCUMENTED_METRICS = {
+    "rows": ("row_count", "number of rows"),
+    "nulls": ("nulls", "number of nulls"),
+    "distinct": ("distinct_values", "number of distinct values"),
+    "min": ("min_value", "least value (min)"),
+    "max": ("max_value", "greatest value (max)"),
+    "mean": ("mean", "mean"),
+    "stddev": ("stddev", "standard deviation (stddev)"),
+}
+
+
+def measure_names(df: DataFrame, ids: Collection[str] = ()) -> list[str]:
+    """The integer, floating and decimal columns that are not identifiers."""
+    return [field.name for field in df.schema if is_number(field.dataType) and field.name not in ids]
+
+
+def column_profile(df: DataFrame, ids: Collection[str] = ()) -> DataFrame:
+    """Per column: rows, nulls and exact distinct values; range and moments of numbers; range of other values."""
+    by_type = defaultdict(list)
+    for field in df.schema:
+        by_type[field.dataType].append(field.name)
+    counts = reduce(DataFrame.unionByName, (_counts(df, names, kind) for kind, names in by_type.items()))
+    return (
+        small_table(df.sparkSession, df.dtypes, "column_name string, data_type string")
+        .join(counts, "column_name", "left")
+        .join(_moments(df, measure_names(df, ids)), "column_name", "left")
+        .fillna(0, ["row_count", "nulls", "distinct_values"])
+        .select(
+            "column_name", "data_type", "row_count", "nulls", "distinct_values",
+            "min_value", "max_value", "mean", "stddev", "min_text", "max_text",
+        )
+    )
+
+
+def _counts(df: DataFrame, names: Sequence[str], data_type: T.DataType) -> DataFrame:
+    """Counts for columns of one type, so that values are compared as they are stored."""
+
+    def as_text(value: Column) -> Column:
+        if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+            return second_text(value)
+        has_text = isinstance(data_type, (T.StringType, T.BooleanType, T.DateType))
+        return (value if has_text else F.lit(None)).cast("string")
+
+    return (
+        cells(df, [quoted(name) for name in names])
+        .groupBy("column_no", "value")
+        .count()
+        .groupBy("column_no")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            as_text(F.min("value")).alias("min_text"),
+            as_text(F.max("value")).alias("max_text"),
+        )
+        .withColumn("column_name", by_column_no(names))
+        .drop("column_no")
+    )
+
+
+def _moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    moments = number_cells(df, names).groupBy("column_no").agg(
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+    )
+    return moments.withColumn("column_name", by_column_no(names).cast("string")).drop("column_no")
+
+
+def profile_documents(profile: DataFrame, dataset: str) -> DataFrame:
+    """One searchable sentence for each metric of a ``column_profile`` that has a value."""
+    metrics = [
+        F.struct(F.lit(metric).alias("metric"), F.col(source).cast("double").alias("value"), F.lit(words).alias("words"))
+        for metric, (source, words) in _DOCUMENTED_METRICS.items()
+    ]
+    value = F.col("value")
+    shown = F.when((value % 1 == 0) & (F.abs(value) < 1e15), value.try_cast("long").cast("string"))
+    text = F.format_string(
+        "In dataset %s, the %s of column %s is %s.", "dataset", "words", "column_name", shown.otherwise(value.cast("string"))
+    )
+    return (
+        profile.select(F.lit(dataset).alias("dataset"), "column_name", F.inline(F.array(*metrics)))
+        .where(value.isNotNull())
+        .select("dataset", "column_name", "metric", "value", text.alias("text"))
+    )
+
+
+def dataset_score(df: DataFrame, profile: DataFrame, key: str) -> DataFrame:
+    """One row: the size of ``df``, how complete it is, how unique its key is, and the mean of those two."""
+    totals = profile.agg(
+        F.max("row_count").alias("row_count"),
+        F.count("*").cast("int").alias("column_count"),
+        F.sum("nulls").alias("null_cells"),
+        F.max(F.when(F.col("column_name") == key, F.col("distinct_values"))).alias("keys"),
+    )
+    rows = F.col("row_count")
+    completeness = 1 - F.try_divide("null_cells", rows * F.col("column_count"))
+    uniqueness = F.try_divide("keys", rows)
+    return totals.select(
+        "row_count",
+        "column_count",
+        (rows - df.distinct().select(F.count("*")).scalar()).alias("repeated_rows"),
+        "null_cells",
+        completeness.alias("completeness"),
+        uniqueness.alias("key_uniqueness"),
+        ((completeness + uniqueness) / 2).alias("score"),
+    )
+
+
+def histograms(df: DataFrame, names: Sequence[str], bins: int = 20) -> DataFrame:
+    """Equal-width bins between each column's least and greatest finite value, empty bins included."""
+    values = number_cells(df, names)
+    ranges = values.groupBy("column_no").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    lo, hi, number = F.col("lo"), F.col("hi"), F.col("bin")
+    bin_of_value = F.when(lo == hi, 1).otherwise(F.least(F.floor(bins * (F.col("value") - lo) / (hi - lo)) + 1, F.lit(bins)))
+    # The ranges are one row per column.
+    counts = values.join(F.broadcast(ranges), "column_no").groupBy("column_no", "lo", "hi", bin_of_value.alias("bin")).count()
+    return (
+        counts.groupBy("column_no", "lo", "hi")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
+        .withColumn("bin", F.explode(F.sequence(F.lit(1), F.when(lo == hi, 1).otherwise(bins))))
+        .select(
+            by_column_no(names).alias("column_name"),
+            "bin",
+            (lo + (number - 1) * (hi - lo) / bins).alias("lower_edge"),
+            (lo + number * (hi - lo) / bins).alias("upper_edge"),
+            F.coalesce(F.col("counts")[number], F.lit(0)).alias("row_count"),
+        )
+    )
+
+
+def frequent_values(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent values of each text column, and their share of its non-null rows."""
+    names = [name for name, type_name in df.dtypes if type_name == "string"]
+    counts = text_cells(df, names).where("value IS NOT NULL").groupBy("column_no", "value").agg(F.count("*").alias("row_count"))
+    filled = counts.groupBy("column_no").agg(F.sum("row_count").alias("filled"))
+    return top_k(counts, ["column_no"], [F.desc("row_count"), "value"], k).join(filled, "column_no").select(
+        by_column_no(names).cast("string").alias("column_name"),
+        "place",
+        "value",
+        "row_count",
+        (F.col("row_count") / F.col("filled")).alias("share"),
+    )

@@ -1,0 +1,97 @@
+"""Which columns of two tables can be compared, and how. Only the schemas are read."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from tallyglass.functions.columns import is_integer_or_floating, is_number
+from tallyglass.sources.tables import small_table
+
+NUMERIC, CATEGORICAL = "NUMERIC", "CATEGORICAL"
+# Parts of a name that mark a column as numeric where types are not consulted.
+NUMERIC_NAME_PARTS = ("amt", "cnt", "id", "score", "val")
+
+
+class ComparedColumn(NamedTuple):
+    """A column of both tables, the type reported for it, and on which sides it has zeros and a mean."""
+
+    name: str
+    data_type: str
+    measure_src: bool
+    measure_trg: bool
+
+
+def class_by_type(data_type: T.DataType) -> str:
+    """Decimals count as categorical: they are compared by how well they are filled only."""
+    return NUMERIC if is_integer_or_floating(data_type) else CATEGORICAL
+
+
+def class_by_name(name: str) -> str:
+    return NUMERIC if any(part in name.lower() for part in NUMERIC_NAME_PARTS) else CATEGORICAL
+
+
+def comparable_fields(src: DataFrame, trg: DataFrame, exclude: Collection[str] = ()) -> list[T.StructField]:
+    """The source's columns that the target has under the same name and type; there must be one."""
+    in_target = set(trg.dtypes)
+    fields = [f for f in src.schema if (f.name, f.dataType.simpleString()) in in_target and f.name not in exclude]
+    if not fields:
+        raise ValueError("nothing to compare: the tables share no column of equal name and type")
+    return fields
+
+
+def columns_by_type(src: DataFrame, trg: DataFrame) -> list[ComparedColumn]:
+    """Compare the columns of equal name and type, and let the type say which are numbers."""
+    columns = []
+    for field in comparable_fields(src, trg):
+        numeric = class_by_type(field.dataType) == NUMERIC
+        columns.append(ComparedColumn(field.name, field.dataType.simpleString(), numeric, numeric))
+    return columns
+
+
+def columns_by_name(src: DataFrame, trg: DataFrame) -> list[ComparedColumn]:
+    """Compare all columns of equal name, and let the name say which are numbers.
+
+    A side that stores such a column as anything but a number is only counted.
+    """
+    trg_types = {field.name: field.dataType for field in trg.schema}
+    columns = []
+    for field in src.schema:
+        if field.name in trg_types:
+            kind = class_by_name(field.name)
+            measured = [kind == NUMERIC and is_number(side) for side in (field.dataType, trg_types[field.name])]
+            columns.append(ComparedColumn(field.name, kind, *measured))
+    if not columns:
+        raise ValueError("nothing to compare: the tables share no column name")
+    return columns
+
+
+def schema_diff(src: DataFrame, trg: DataFrame) -> DataFrame:
+    """The column catalogs of both tables side by side, with the reason why a column is not compared."""
+    in_src, in_trg = ({name: (place, type_name) for place, (name, type_name) in enumerate(df.dtypes, 1)}
+                      for df in (src, trg))
+    classes = {field.name: class_by_type(field.dataType) for field in src.schema}
+    rows = []
+    for name in in_src | in_trg:
+        src_position, src_type = in_src.get(name, (None, None))
+        trg_position, trg_type = in_trg.get(name, (None, None))
+        status = _status(src_type, trg_type)
+        by_type = classes[name] if status == "comparable" else None
+        rows.append((name, src_position, trg_position, src_type, trg_type, status, by_type, class_by_name(name)))
+    return small_table(
+        src.sparkSession,
+        rows,
+        "column_name string, src_position int, trg_position int, src_type string, trg_type string, "
+        "status string, class_by_type string, class_by_name string",
+    )
+
+
+def _status(src_type: str | None, trg_type: str | None) -> str:
+    if src_type is None:
+        return "missing_in_src"
+    if trg_type is None:
+        return "missing_in_trg"
+    return "comparable" if src_type == trg_type else "type_differs"

@@ -1,0 +1,108 @@
+"""Answers of the shop-site crawler: which to accept, and their parts as flat tables.
+
+Rows with the same ``request_id`` are copies and count once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyglass.functions.money import listed_currency, listed_price
+from tallyglass.functions.text import stated_value, strip_to_null
+from tallyglass.plans.ranking import first_per_key
+
+ACCEPTED = "accepted"
+# What the crawler reports for a site without a refund policy.
+NO_POLICY = "Default return and refund policy not found."
+
+_SCRAPE = ("request_id", "website_url", "scraped_ts")
+_CHANNELS = {
+    "contact_page": "result.contact_information.contact_page",
+    "facebook": "result.contact_information.social_media.facebook",
+    "instagram": "result.contact_information.social_media.instagram",
+}
+
+
+def outcome() -> Column:
+    """``accepted``, or the first reason why the answer is unusable."""
+    return (
+        F.when(~F.col("status").eqNullSafe("completed"), "not_completed")
+        .when(F.col("error") != "", "has_error")
+        .when(F.col("result").isNull(), "no_result")
+        .otherwise(ACCEPTED)
+    )
+
+
+def accepted(scrapes: DataFrame) -> DataFrame:
+    """The usable answers. Copies stay."""
+    return scrapes.where(outcome() == ACCEPTED)
+
+
+def newest_first() -> list[Column]:
+    return [F.desc("scraped_ts"), F.desc("request_id")]
+
+
+def latest_per_site(scrapes: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns of each site's latest accepted scrape."""
+    return first_per_key(accepted(scrapes).select(*_SCRAPE, *columns), ["website_url"], newest_first())
+
+
+def policy() -> Column:
+    return F.coalesce(strip_to_null("result.return_refund_policy"), F.lit(NO_POLICY))
+
+
+def has_policy() -> Column:
+    return policy() != NO_POLICY
+
+
+def outcomes(scrapes: DataFrame) -> DataFrame:
+    """Per row: its outcome and, when it is accepted, what it holds."""
+
+    def count(elements: str) -> Column:
+        return F.coalesce(F.array_size(F.array_compact(elements)), F.lit(0))
+
+    facts = {
+        "product_count": count("result.products"),
+        "payment_mode_count": count("result.payment_mode"),
+        "policy": policy(),
+        "has_policy": has_policy(),
+    }
+    return scrapes.select(
+        *_SCRAPE,
+        outcome().alias("outcome"),
+        *[F.when(outcome() == ACCEPTED, fact).alias(name) for name, fact in facts.items()],
+    )
+
+
+def listed_products(scrapes: DataFrame, products: str = "result.products") -> DataFrame:
+    """One row per non-null element of each row's product list, with its ``position`` from 1."""
+    return (
+        scrapes.select(*_SCRAPE, F.posexplode(products).alias("index", "product"))
+        .where("product IS NOT NULL")
+        .selectExpr(*_SCRAPE, "index + 1 AS position", "product.name", "product.vendor", "product.price AS price_raw")
+    )
+
+
+def with_prices(products: DataFrame) -> DataFrame:
+    """Add ``currency`` and ``price``, both null when ``price_raw`` is unreadable."""
+    return products.withColumns({"currency": listed_currency("price_raw"), "price": listed_price("price_raw")})
+
+
+def listed_payment_modes(scrapes: DataFrame, modes: str = "result.payment_mode") -> DataFrame:
+    """One row per non-null way to pay, as it is written, with its ``position`` from 1."""
+    return (
+        scrapes.select(*_SCRAPE, F.posexplode(modes).alias("index", "mode"))
+        .where("mode IS NOT NULL")
+        .selectExpr(*_SCRAPE, "index + 1 AS position", "mode AS payment_mode")
+    )
+
+
+def listed_contacts(scrapes: DataFrame) -> DataFrame:
+    """One row per channel for which the scrape gives a link."""
+    links = scrapes.select(*_SCRAPE, *[stated_value(field).alias(channel) for channel, field in _CHANNELS.items()])
+    return links.unpivot(list(_SCRAPE), list(_CHANNELS), "channel", "link").where("link IS NOT NULL")
+
+
+def listed_policies(scrapes: DataFrame) -> DataFrame:
+    return scrapes.select(*_SCRAPE, policy().alias("policy"), has_policy().alias("has_policy"))

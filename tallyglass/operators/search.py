@@ -1,0 +1,187 @@
+"""Finding the documents that answer questions, by tf-idf.
+
+A word's weight in a document is its share of the document's words times
+ln(documents / documents holding it). A document's score for a question sums the
+weights of the question's distinct words.
+
+Common words tie nearly every question to nearly every document, so the two are
+never joined row by row. Documents are dealt into shards and questions into
+blocks; a task scores one block against one shard and keeps only the best few.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyglass.functions.text import search_words
+from tallyglass.plans.ranking import first_per_key, top_k
+from tallyglass.plans.scratch import materialize
+from tallyglass.plans.skew import task_count
+
+TOP_DOCUMENTS = 5
+# Scores are compared to this many decimals, so that the order of additions cannot break a tie.
+SCORE_DECIMALS = 9
+TASK_POSTINGS_SETTING = "spark.tallyglass.taskPostings"
+DEFAULT_TASK_POSTINGS = 2_000_000
+
+_HITS = "item_id bigint, doc_id bigint, score double, has_all_words boolean"
+
+
+@dataclass(frozen=True)
+class SearchIndex:
+    """``postings`` has doc_id, source, word and share; ``vocabulary`` has word, documents and idf."""
+
+    postings: DataFrame
+    vocabulary: DataFrame
+
+
+def postings_of(documents: DataFrame, only_words: DataFrame | None = None) -> DataFrame:
+    """Each document's distinct words, or those of them that are in ``only_words``, with their share of its text."""
+    # Shuffling the texts once is cheaper than shuffling their words.
+    words = (
+        documents.repartition(task_count(documents.sparkSession), "doc_id")
+        .select("doc_id", "source", F.explode(F.array(search_words("text"))).alias("words"))
+        .withColumn("length", F.size("words"))
+        .select("doc_id", "source", "length", F.explode("words").alias("word"))
+    )
+    if only_words is not None:
+        words = words.join(only_words, "word", "left_semi")
+    shares = words.groupBy("doc_id", "source", "length", "word").agg((F.count("*") / F.col("length")).alias("share"))
+    return shares.drop("length")
+
+
+def vocabulary_of(postings: DataFrame, documents: DataFrame) -> DataFrame:
+    counts = postings.groupBy("word").agg(F.count("*").alias("documents"))
+    return counts.withColumn("idf", F.log(documents.select(F.count("*")).scalar() / F.col("documents")))
+
+
+def build_index(documents: DataFrame, only_words: DataFrame | None = None) -> SearchIndex:
+    """An index for this run. With ``only_words`` it is smaller, and right for questions made of those."""
+    postings = materialize(postings_of(documents, only_words))
+    return SearchIndex(postings, materialize(vocabulary_of(postings, documents)))
+
+
+def question_words(questions: DataFrame) -> DataFrame:
+    """One row per question and distinct word."""
+    return questions.select("item_id", F.explode(search_words("text")).alias("word")).distinct()
+
+
+def _best_first(tie_break: str) -> list[Column]:
+    return [F.round("score", SCORE_DECIMALS).desc(), F.asc(tie_break)]
+
+
+def search(index: SearchIndex, words: DataFrame, k: int = TOP_DOCUMENTS) -> DataFrame:
+    """For ``question_words``: each question's ``k`` best documents with a positive score.
+
+    ``has_all_words`` says whether the document holds every word of the question.
+    """
+    spark = words.sparkSession
+    limit = int(spark.conf.get(TASK_POSTINGS_SETTING, str(DEFAULT_TASK_POSTINGS)))
+    terms = materialize(words.select("item_id", "word").join(index.vocabulary, "word", "left").fillna(0))
+    per_word = terms.groupBy("word", "documents").count()
+    term_count, posting_count = (total or 1 for total in per_word.agg(F.sum("count"), F.sum("documents")).first())
+    blocks = math.ceil(term_count / limit)
+    shards = max(math.ceil(posting_count / limit), math.ceil(spark.sparkContext.defaultParallelism / blocks))
+
+    asked = terms.select("item_id", "word", "idf", F.pmod(F.hash("item_id"), F.lit(blocks)).alias("block"))
+    offered = index.postings.join(asked.select("block", "word").distinct(), "word").select(
+        "doc_id", "word", "share", (F.col("block") * shards + F.pmod(F.hash("doc_id"), F.lit(shards))).alias("task")
+    )
+    tasks_of_block = F.sequence(F.col("block") * shards, (F.col("block") + 1) * shards - 1)
+    asked = asked.select("item_id", "word", "idf", F.explode(tasks_of_block).alias("task"))
+
+    def score(questions: pa.Table, postings: pa.Table) -> pa.Table:
+        return _score_shard(questions, postings, k)
+
+    left, right = (side.repartitionById(blocks * shards, "task").groupBy("task") for side in (asked, offered))
+    return top_k(left.cogroup(right).applyInArrow(score, _HITS), ["item_id"], _best_first("doc_id"), k)
+
+
+def _score_shard(questions: pa.Table, postings: pa.Table, k: int) -> pa.Table:
+    # Adding a question's words in a fixed order gives copies of a text exactly the same score.
+    questions = questions.sort_by([("item_id", "ascending"), ("word", "ascending")])
+    known = pc.unique(questions["word"])
+    posting_word, question_word = (pc.index_in(side["word"], known).to_numpy() for side in (postings, questions))
+    by_word = np.argsort(posting_word)
+    starts = np.searchsorted(posting_word[by_word], np.arange(len(known) + 1))
+    idf = np.zeros(len(known))
+    idf[question_word] = questions["idf"].to_numpy()
+    weights = (postings["share"].to_numpy() * idf[posting_word])[by_word]
+    doc_ids, doc_of = np.unique(postings["doc_id"].to_numpy()[by_word], return_inverse=True)
+
+    hits = []
+    item_ids, firsts = np.unique(questions["item_id"].to_numpy(), return_index=True)
+    for item_id, words in zip(item_ids, np.split(question_word, firsts[1:])):
+        lists = [slice(starts[word], starts[word + 1]) for word in words]
+        holders = np.concatenate([doc_of[part] for part in lists])
+        scores = np.bincount(holders, np.concatenate([weights[part] for part in lists]))
+        cut = np.partition(scores, -k)[-k] - 10.0**-SCORE_DECIMALS if len(scores) > k else 0
+        near = np.flatnonzero((scores >= cut) & (scores > 0))
+        for doc in near[np.argsort(-scores[near].round(SCORE_DECIMALS), kind="stable")[:k]]:
+            hits.append((item_id, doc_ids[doc], scores[doc], np.count_nonzero(holders == doc) == len(words)))
+    rows = np.array(hits, [("item_id", "i8"), ("doc_id", "i8"), ("score", "f8"), ("has_all_words", "?")])
+    return pa.table({name: rows[name].copy() for name in rows.dtype.names})
+
+
+def search_with_feedback(index: SearchIndex, words: DataFrame, refinements: int = 2, new_words: int = 3,
+                         k: int = TOP_DOCUMENTS) -> DataFrame:
+    """Search after repeatedly adding to each question the weightiest other words of its best documents."""
+    words = words.withColumn("added_as", F.lit(None).cast("int"))
+    for refinement in range(refinements):
+        weights = (
+            materialize(search(index, words, k).select("item_id", "doc_id"))
+            .join(index.postings, "doc_id")
+            .groupBy("item_id", "word")
+            .agg(F.sum("share").alias("share"))
+            .join(words, ["item_id", "word"], "left_anti")
+            .join(index.vocabulary.where("idf > 0"), "word")
+            .select("item_id", "word", (F.col("share") * F.col("idf")).alias("score"))
+        )
+        added = top_k(weights, ["item_id"], _best_first("word"), new_words)
+        words = words.union(materialize(added.select("item_id", "word", (F.col("place") + refinement * new_words).alias("added_as"))))
+    additions = words.where("added_as IS NOT NULL").groupBy("item_id").agg(
+        F.sort_array(F.collect_list(F.struct("added_as", "word")))["word"].alias("added_words")
+    )
+    return search(index, words, k).join(additions, "item_id", "left").select(
+        "item_id", "place", "doc_id", "score", F.coalesce("added_words", F.array()).alias("added_words")
+    )
+
+
+def route_questions(index: SearchIndex, questions: DataFrame, k: int = TOP_DOCUMENTS) -> DataFrame:
+    """Send each question to a document that answers it, else to the most relevant dataset, else nowhere.
+
+    A document answers a question when it is among its ``k`` best and holds all its words.
+    """
+    words = materialize(question_words(questions))
+    answers = first_per_key(search(index, words, k).where("has_all_words"), ["item_id"], ["place"])
+    relevant = index.postings.join(words, "word", "left_semi")
+    answers = answers.select("item_id", "doc_id").join(relevant.select("doc_id", "source").distinct(), "doc_id")
+
+    # A source's total over its documents' scores needs only its total share of each word.
+    source_scores = (
+        relevant.where("source IS NOT NULL")
+        .groupBy("word", "source")
+        .agg(F.sum("share").alias("share"))
+        .join(words.join(index.vocabulary.where("idf > 0"), "word"), "word")
+        .groupBy("item_id", F.col("source").alias("best_source"))
+        .agg(F.sum(F.col("share") * F.col("idf")).alias("score"))
+    )
+    answered = F.col("doc_id").isNotNull()
+    return (
+        questions.select("item_id")
+        .join(answers, "item_id", "left")
+        .join(first_per_key(source_scores, ["item_id"], _best_first("best_source")), "item_id", "left")
+        .select(
+            "item_id",
+            F.when(answered, "document").when(F.col("best_source").isNotNull(), "analysis").otherwise("none").alias("route"),
+            "doc_id",
+            F.when(answered, F.col("source")).otherwise(F.col("best_source")).alias("dataset"),
+        )
+    )

@@ -1,0 +1,126 @@
+"""Reading segment definitions: JSON trees of all, any and not over field comparisons.
+
+A request's ``payload`` is ``{"segments": [{"name": ..., "conditions": tree}]}``.
+Trees are walked without recursion, and a malformed one never fails the job.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from tallyglass.functions.jsontext import compact, parse
+from tallyglass.plans.expand import expand
+
+ALL, ANY, NOT, LEAF, ERROR = "all", "any", "not", "leaf", "error"
+
+# The words for each comparison operator, and the name of a segment that has none.
+OPERATOR_PHRASES = {
+    "==": "equals",
+    "=": "is",
+    ">": "greater than",
+    "<": "less than",
+    ">=": "at least",
+    "<=": "at most",
+    "!=": "not equal to",
+}
+DEFAULT_NAME = "Unnamed Segment"
+
+
+def read_node(node: Any) -> tuple[str, list]:
+    """A node's type and children. A bare array means all; of several group keys the first listed here wins."""
+    if isinstance(node, list):
+        return ALL, node
+    if not isinstance(node, dict):
+        return ERROR, []
+    group = next((key for key in (ALL, ANY, NOT) if key in node), None)
+    if group == NOT:
+        return NOT, [node[NOT]]
+    if group:
+        return (group, node[group]) if isinstance(node[group], list) else (ERROR, [])
+    complete = isinstance(node.get("field"), str) and isinstance(node.get("operator"), str) and "value" in node
+    return LEAF if complete else ERROR, []
+
+
+def condition_trees(payload: str | None) -> Iterator[tuple[int, Any]]:
+    """The number, from 1, and tree of each segment; nothing for an unreadable payload."""
+    try:
+        request = parse(payload)
+    except ValueError:
+        return
+    if isinstance(request, dict) and isinstance(request.get("segments"), list):
+        for number, segment in enumerate(request["segments"], 1):
+            yield number, segment.get("conditions") if isinstance(segment, dict) else None
+
+
+def rule_nodes(requests: DataFrame) -> DataFrame:
+    """One row per node of every tree, addressed by paths such as ``1.2.1``."""
+
+    def rows(payload: str | None) -> Iterator[tuple]:
+        for segment_no, tree in condition_trees(payload):
+            pending = [(tree, "1", None, 0)]
+            while pending:
+                node, path, parent, depth = pending.pop()
+                kind, children = read_node(node)
+                test = (node["field"], node["operator"], compact(node["value"])) if kind == LEAF else (None,) * 3
+                yield segment_no, path, parent, depth, kind, *test
+                pending += [(child, f"{path}.{place}", path, depth + 1) for place, child in enumerate(children, 1)]
+
+    return expand(
+        requests.select("request_id", "payload"),
+        "payload",
+        rows,
+        "segment_no int, node_path string, parent_path string, depth int, node_type string, "
+        "field string, operator string, value string",
+    )
+
+
+def readable_rules(requests: DataFrame) -> DataFrame:
+    """Per request: its segments as nested JSON in plain words, or ``ok`` false when any part is malformed."""
+
+    def rows(payload: str | None) -> list[tuple]:
+        try:
+            return [(True, compact(_readable_request(parse(payload))))]
+        except ValueError:
+            return [(False, None)]
+
+    return expand(requests.select("request_id", "payload"), "payload", rows, "ok boolean, readable string")
+
+
+def _readable_request(request: Any) -> dict:
+    segments, unfilled = [], []
+    for segment in _expect(_expect(request, dict).get("segments", []), list):
+        name = _expect(_expect(segment, dict).get("name", DEFAULT_NAME), str)
+        segments.append({"segmentName": _label(name), "rules": {}})
+        unfilled.append((segment.get("conditions"), segments[-1]["rules"]))
+    while unfilled:
+        node, readable = unfilled.pop()
+        kind, children = read_node(node)
+        blanks = [{} for _ in children]
+        if kind == ERROR:
+            raise ValueError("a node is neither a group nor a complete comparison")
+        if kind == LEAF:
+            readable.update(_readable_leaf(node))
+        else:
+            readable.update(type=kind, **({"child": blanks[0]} if kind == NOT else {"children": blanks}))
+        unfilled += zip(children, blanks)
+    return {"segments": segments}
+
+
+def _readable_leaf(leaf: dict) -> dict:
+    value = leaf["value"]
+    words = {"field": _label(leaf["field"]), "condition": OPERATOR_PHRASES.get(leaf["operator"], leaf["operator"])}
+    shown = compact(value) if isinstance(value, (bytes, list, dict)) else str(value)
+    return {**words, "value": value, "description": " ".join([*words.values(), shown])}
+
+
+def _label(name: str) -> str:
+    return name.replace("_", " ").title()
+
+
+def _expect(value: Any, kind: type) -> Any:
+    if not isinstance(value, kind):
+        raise ValueError(f"expected {kind.__name__}")
+    return value

@@ -1,0 +1,73 @@
+"""Sessions that end after a stretch without activity."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyglass.functions.times import epoch_micros
+from tallyglass.plans.ordered import GroupOrder, MaxBefore, Previous, RunningSum, row_number
+
+# A pause of exactly this length still continues a session.
+SESSION_GAP = timedelta(minutes=30)
+
+
+def _micros(gap: timedelta) -> int:
+    return gap // timedelta(microseconds=1)
+
+
+def label_sessions(requests: DataFrame, key: str = "user_id", gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Number each key's sessions and the requests within them, and give the pause before each request."""
+    activity = requests.select("request_id", key, "ts").dropna(subset=[key])
+    order = GroupOrder.of(activity, [key], ["ts", "request_id"])
+    now, place = epoch_micros(F.col("ts")), F.col("place")
+    timed = order.scan(activity.distinct(), before=Previous(now), place=row_number())
+    idle = now - F.col("before")
+    opens = F.coalesce(idle > _micros(gap), F.lit(True))
+    numbered = order.scan(timed, session_no=RunningSum(opens.cast("int")), opened_at=MaxBefore(F.when(opens, place)))
+    return numbered.select(
+        "request_id",
+        key,
+        "session_no",
+        F.when(opens, 1).otherwise(place - F.col("opened_at") + 1).alias("turn_no"),
+        (idle / 1e6).alias("idle_seconds"),
+    )
+
+
+def activity_spans(requests: DataFrame, key: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Distinct requests summed up per key and slot of the clock that is one gap long.
+
+    Requests in one slot are always in one session. However busy a key is, it is left with at
+    most one row per slot, which is what makes the window in ``join_spans`` safe.
+    """
+    now = epoch_micros(F.col("ts"))
+    return (
+        requests.groupBy(key, (now - F.pmod(now, F.lit(_micros(gap)))).alias("slot"))
+        .agg(F.min("ts").alias("started"), F.max("ts").alias("last_activity"), F.count("*").alias("requests"))
+        .drop("slot")
+    )
+
+
+def join_spans(spans: DataFrame, key: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Join spans, which may overlap or be earlier sessions, into sessions."""
+    by_start = Window.partitionBy(key).orderBy("started", "last_activity")
+    reached = F.max("last_activity").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = epoch_micros(F.col("started")) - epoch_micros(reached) > _micros(gap)
+    return (
+        spans.withColumn("opens", opens)
+        .withColumn("session", F.count_if("opens").over(by_start))
+        .groupBy(key, "session")
+        .agg(
+            F.min("started").alias("started"),
+            F.max("last_activity").alias("last_activity"),
+            F.sum("requests").alias("requests"),
+        )
+        .drop("session")
+    )
+
+
+def is_closed(now: Column, gap: timedelta = SESSION_GAP) -> Column:
+    """Whether no request from ``now`` on can continue the row's session."""
+    return epoch_micros(now) - epoch_micros(F.col("last_activity")) > _micros(gap)

@@ -1,0 +1,92 @@
+"""Grouping vectors into lists around centres, by k-means.
+
+A pass over the data sums the members of each list inside the tasks. Only the
+centres, whose number is fixed by the caller, ever leave the executors.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyglass.functions.vectors import as_matrix, lengths, squared_distances
+from tallyglass.plans.batches import at_most
+
+# Rows that are compared with all centres at once.
+ROWS_PER_PRODUCT = 1024
+_CANDIDATES_PER_SEED = 16
+
+
+def fit_centres(vectors: DataFrame, lists: int, by_direction: bool, tolerance: float = 0.0,
+                max_passes: int | None = None) -> np.ndarray:
+    """At most ``lists`` centres for the non-null column ``vector``.
+
+    ``by_direction`` keeps vectors and centres at length 1. Refinement ends when moving the centres
+    would lower the mean squared distance by no more than ``tolerance``, or after ``max_passes``.
+    """
+    centres = _seeds(vectors, lists, by_direction)
+    for _ in count() if max_passes is None else range(max_passes):
+        if not len(centres):
+            break
+        sums, members = _list_sums(vectors, centres, by_direction)
+        divisors = (lengths(sums) if by_direction else members)[:, None]
+        moved = np.divide(sums, divisors, out=centres.copy(), where=divisors > 0)
+        gain = 2 * (sums * (moved - centres)).sum() - members @ (lengths(moved) ** 2 - lengths(centres) ** 2)
+        if gain / members.sum() <= tolerance:
+            break
+        centres = moved
+    return centres
+
+
+def _seeds(vectors: DataFrame, lists: int, by_direction: bool) -> np.ndarray:
+    """Far-apart starting points, drawn as in k-means++ from a bounded number of distinct vectors."""
+    drawn = vectors.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(lists * _CANDIDATES_PER_SEED)
+    column = drawn.toArrow()["vector"].combine_chunks()
+    if not len(column):
+        return np.empty((0, 0))
+    candidates, random = as_matrix(column, by_direction), np.random.default_rng(0)
+    chosen, gaps = [0], np.full(len(candidates), np.inf)
+    while len(chosen) < lists:
+        gaps = np.minimum(gaps, lengths(candidates - candidates[chosen[-1]]) ** 2)
+        if not gaps.any():
+            break
+        chosen.append(random.choice(len(candidates), p=gaps / gaps.sum()))
+    return candidates[chosen]
+
+
+def _list_sums(vectors: DataFrame, centres: np.ndarray, by_direction: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Per centre: the sum and the number of the vectors nearest to it."""
+    shape = (len(centres), centres.shape[1] + 1)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for batch in at_most(batches, ROWS_PER_PRODUCT):
+            points = as_matrix(batch["vector"], by_direction)
+            counted = np.column_stack([points, np.ones(len(points))])
+            np.add.at(totals, squared_distances(points, centres).argmin(axis=1), counted)
+        slots = np.flatnonzero(totals)
+        yield pa.record_batch({"slot": slots, "total": totals.flat[slots]})
+
+    partial = vectors.select("vector").mapInArrow(partial_sums, "slot bigint, total double")
+    summed = partial.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
+    totals = np.zeros(shape)
+    totals.flat[summed["slot"].to_numpy()] = summed["total"].to_numpy()
+    return totals[:, :-1], totals[:, -1]
+
+
+def assign_lists(df: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
+    """Add ``list_no``, the centre of length 1 that is most similar to the row's vector, and that ``cosine``."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in at_most(batches, ROWS_PER_PRODUCT):
+            cosines = as_matrix(batch[vector], unit_length=True) @ centres.T
+            best = pa.array(cosines.argmax(axis=1), pa.int32())
+            yield batch.append_column("list_no", best).append_column("cosine", pa.array(cosines.max(axis=1)))
+
+    return df.mapInArrow(assign, T.StructType([*df.schema]).add("list_no", "integer").add("cosine", "double"))

@@ -1,0 +1,211 @@
+"""The nearest stored vectors for many queries at once.
+
+Queries only meet items of their own *scope*, such as a session. The unit of work
+is a *tile*, a bounded set of queries and items that one matrix product compares.
+Only the best ``k`` per query leave it, so pairs are never shuffled.
+
+An ordinary scope is one tile. A large one is divided into cells around k-means
+centres. A query searches its own cell first, and then only the cells whose
+border is nearer than its k-th neighbour so far. That is exact; shortening the
+``reach`` to other cells makes it approximate and cheaper.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyglass.functions.vectors import as_matrix, lengths, squared_distances
+from tallyglass.operators.vector_index import ROWS_PER_PRODUCT, fit_centres
+from tallyglass.plans.batches import at_most, group_ends, whole_groups
+from tallyglass.plans.ranking import top_k
+from tallyglass.plans.scratch import materialize
+from tallyglass.plans.skew import salted_join, task_count
+
+TILE_ROWS_SETTING = "spark.tallyglass.tileRows"
+DEFAULT_TILE_ROWS = 4096
+MAX_CELLS = 4096
+
+_POINT = ("scope", "is_query", "id", "vector", "time", "tie")
+_CENTRE_PASSES = 1
+_DOUBLES_PER_STEP = 1 << 24
+# More than the relative error of a distance that is taken from a matrix product.
+_ROUNDING = 1e-10
+
+
+@dataclass(frozen=True)
+class VectorSearch:
+    """A search for the ``k`` nearest items within ``radius``, by Euclidean distance and then lower id.
+
+    ``by_direction`` scales all vectors to length 1 first, and so ranks by cosine similarity.
+    """
+
+    k: int = 5
+    radius: float = math.inf
+    by_direction: bool = False
+    reach: float = 1.0
+
+    def nearest(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+        """``query_id``, ``place``, ``item_id``, ``distance`` and ``cosine`` of every neighbour.
+
+        Both inputs have ``scope``, a unique ``id`` and ``vector``, all non-null. If they also have
+        the integers ``time`` and ``tie``, a query sees only the items that come before it in these.
+        """
+        tile_rows = int(items.sparkSession.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
+        points = _as_points(items, False).unionByName(_as_points(queries, True))
+        large = _oversized(points, ["scope"], tile_rows)
+        largest = large.agg(F.max("items")).first()[0]
+        if largest is None:
+            found = self._search_tiles(points.withColumn("tile", F.col("scope")))
+        else:
+            points = points.join(materialize(large), "scope", "left")
+            ordinary = points.where("items IS NULL").withColumn("tile", F.col("scope"))
+            found = self._search_tiles(ordinary)
+            if largest:
+                found = found.unionByName(self._search_large(points.where("items > 0"), largest, tile_rows))
+        return self._best(found)
+
+    def _best(self, found: DataFrame) -> DataFrame:
+        closeness = F.desc("cosine") if self.by_direction else F.asc("distance")
+        return top_k(found, ["query_id"], [closeness, "item_id"], self.k)
+
+    def _search_large(self, points: DataFrame, largest: int, tile_rows: int) -> DataFrame:
+        # A scope uses as many of the shared centres as suit its own size.
+        points = points.select(*_POINT, F.ceil(F.sqrt("items")).alias("cells"))
+        items = points.where("NOT is_query")
+        cells = min(math.ceil(math.sqrt(largest)), MAX_CELLS)
+        centres = fit_centres(items, cells, self.by_direction, max_passes=_CENTRE_PASSES)
+        needed = self._without_spare_copies(items).unionByName(points.where("is_query"))
+        placed = materialize(self._to_cells(needed, centres))
+
+        at_home = materialize(self._best(self._search_cells(placed, tile_rows)))
+        bounds = at_home.where(F.col("place") == self.k).select(F.col("query_id").alias("id"), "distance")
+        bounded = placed.where("is_query").join(bounds, "id", "left").fillna(float(self.radius), ["distance"])
+        visits = materialize(self._to_cells(bounded, centres))
+        elsewhere = self._search_cells(placed.where("NOT is_query").unionByName(visits), tile_rows)
+        return at_home.drop("place").unionByName(elsewhere)
+
+    def _without_spare_copies(self, items: DataFrame) -> DataFrame:
+        """Leave out items that no query can return, since ``k`` equal vectors are earlier and have lower ids."""
+        same = ["scope", "vector"]
+        earliest = top_k(items, same, ["time", "tie", "id"], self.k).groupBy(*same).agg(F.max("id").alias("last_id"))
+        return salted_join(items, earliest, same).where("id <= last_id").drop("last_id")
+
+    def _to_cells(self, points: DataFrame, centres: np.ndarray) -> DataFrame:
+        """Give each point its own ``cell``, or, if it has one, the other cells within its ``distance``."""
+        by_direction, reach, visiting = self.by_direction, self.reach, "cell" in points.columns
+        kept = [*_POINT, "cells"]
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in at_most(batches, ROWS_PER_PRODUCT):
+                vectors = as_matrix(batch["vector"], by_direction)
+                rows, squares = np.arange(len(vectors)), squared_distances(vectors, centres)
+                in_use = np.arange(len(centres)) < batch["cells"].to_numpy()[:, None]
+                if visiting:
+                    home = batch["cell"].to_numpy()
+                    slack = _ROUNDING * (lengths(vectors) + lengths(centres).max()) ** 2
+                    # How far the query is from the plane half-way between its own centre and another.
+                    apart = np.sqrt(squared_distances(centres[home], centres) + slack[:, None])
+                    border = (squares - (squares[rows, home] + slack)[:, None]) / np.maximum(2 * apart, 1e-300)
+                    in_use[rows, home] = False
+                    rows, cells = np.nonzero(in_use & (border <= reach * batch["distance"].to_numpy()[:, None]))
+                else:
+                    cells = np.where(in_use, squares, np.inf).argmin(axis=1)
+                for step in range(0, len(rows), 8 * ROWS_PER_PRODUCT):
+                    part = slice(step, step + 8 * ROWS_PER_PRODUCT)
+                    yield batch.select(kept).take(rows[part]).append_column("cell", pa.array(cells[part]))
+
+        return points.mapInArrow(place, T.StructType([*points.select(kept).schema]).add("cell", "long"))
+
+    def _search_cells(self, points: DataFrame, tile_rows: int) -> DataFrame:
+        """Search within cells. An oversized one is dealt into parts, and each query part meets each item part."""
+
+        def parts(size: str, of_queries: bool) -> Column:
+            number = F.greatest(F.ceil(F.col(size) / tile_rows), F.lit(1))
+            own = F.array(F.pmod(F.xxhash64("id"), number))
+            return F.explode(F.when(F.col("is_query") == of_queries, own).otherwise(F.sequence(F.lit(0), number - 1)))
+
+        tiles = (
+            points.join(materialize(_oversized(points, ["scope", "cell"], tile_rows)), ["scope", "cell"], "left")
+            .withColumn("query_part", parts("queries", True))
+            .withColumn("item_part", parts("items", False))
+            .withColumn("tile", F.concat_ws("/", "cell", "query_part", "item_part", "scope"))
+        )
+        return self._search_tiles(tiles)
+
+    def _search_tiles(self, points: DataFrame) -> DataFrame:
+        k, radius, by_direction = self.k, self.radius, self.by_direction
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in whole_groups(batches, "tile"):
+                yield _search_batch(batch, k, radius, by_direction)
+
+        return (
+            points.select("tile", *_POINT[1:])
+            .repartition(task_count(points.sparkSession), "tile")
+            .sortWithinPartitions("tile", "is_query")
+            .mapInArrow(search, "query_id bigint, item_id bigint, distance double, cosine double")
+        )
+
+
+def _as_points(df: DataFrame, is_query: bool) -> DataFrame:
+    defaults = {"time": F.lit(int(is_query)), "tie": F.lit(0)}
+    missing = {name: value for name, value in defaults.items() if name not in df.columns}
+    return df.withColumns({**missing, "is_query": F.lit(is_query)}).select(*_POINT)
+
+
+def _oversized(points: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
+    sizes = points.groupBy(*keys).agg(
+        F.count_if("is_query").alias("queries"), F.count_if(~F.col("is_query")).alias("items")
+    )
+    return sizes.where(F.greatest("queries", "items") > tile_rows)
+
+
+def _search_batch(batch: pa.RecordBatch, k: int, radius: float, by_direction: bool) -> pa.RecordBatch:
+    """Search every tile of a batch in which each tile's items come before its queries."""
+    vectors = as_matrix(batch["vector"], by_direction)
+    ids, time, tie, is_query = (batch[name].to_numpy(zero_copy_only=False) for name in ("id", "time", "tie", "is_query"))
+    # A rank by time in which an item is lower than a query exactly when it is strictly earlier.
+    turn = np.argsort(np.lexsort((~is_query, tie, time)))
+    pairs, ends = [np.empty((2, 0), np.int64)], group_ends(batch, "tile")
+    for start, end in zip([0, *ends], ends):
+        first_query = end - np.count_nonzero(is_query[start:end])
+        if first_query > start:
+            items = np.arange(start, first_query)
+            step = max(1, _DOUBLES_PER_STEP // (len(items) * vectors.shape[1]))
+            for low in range(first_query, end, step):
+                pairs.append(_closest(np.arange(low, min(low + step, end)), items, vectors, ids, turn, k, radius))
+    query, item = np.concatenate(pairs, axis=1)
+    scale = lengths(vectors[query]) * lengths(vectors[item])
+    cosine = (vectors[query] * vectors[item]).sum(axis=1) / np.where(scale > 0, scale, 1)
+    return pa.record_batch({
+        "query_id": ids[query].astype(np.int64),
+        "item_id": ids[item].astype(np.int64),
+        "distance": lengths(vectors[query] - vectors[item]),
+        "cosine": pa.array(cosine, mask=scale == 0),
+    })
+
+
+def _closest(queries: np.ndarray, items: np.ndarray, vectors: np.ndarray, ids: np.ndarray, turn: np.ndarray,
+             k: int, radius: float) -> np.ndarray:
+    """Row numbers of each query and its best items: shortlisted by a matrix product, then measured exactly."""
+    asked, stored = vectors[queries], vectors[items]
+    visible = turn[items] < turn[queries, None]
+    rough = np.where(visible, squared_distances(asked, stored), np.inf)
+    last = min(k, len(items)) - 1
+    limit = np.minimum(np.partition(rough, last, axis=1)[:, last], radius**2)
+    slack = _ROUNDING * (lengths(asked) + lengths(stored).max()) ** 2
+    row, column = np.nonzero(visible & (rough <= (limit + slack)[:, None]))
+
+    distance = lengths(asked[row] - stored[column])
+    order = np.lexsort((ids[items[column]], distance, row))
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    best = order[(place < k) & (distance[order] <= radius)]
+    return np.stack([queries[row[best]], items[column[best]]])

@@ -1,0 +1,46 @@
+"""Re-cutting the Arrow batches that a task receives."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def at_most(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of at most ``rows``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def at_least(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``rows`` or a little more; only the last may be smaller."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            yield pa.concat_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.concat_batches(held)
+
+
+def group_ends(batch: pa.RecordBatch, key: str) -> list[int]:
+    """The position after each run of equal keys."""
+    return pc.run_end_encode(batch[key]).run_ends.to_pylist()
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by ``key``, in batches that end where a group does. Groups must be of bounded size."""
+    unfinished = None
+    for batch in filter(len, batches):
+        batch = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        last_start = [0, *group_ends(batch, key)][-2]
+        if last_start:
+            yield batch.slice(0, last_start)
+        unfinished = batch.slice(last_start)
+    if unfinished is not None:
+        yield unfinished

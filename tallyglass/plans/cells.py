@@ -1,0 +1,36 @@
+"""Wide tables as one row per cell.
+
+A few aggregates grouped by column number replace hundreds of per-column
+aggregates. The generated code is the same size at any table width, and partial
+aggregation reduces the cells before anything is shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyglass.functions.columns import is_finite, quoted
+
+
+def cells(df: DataFrame, expressions: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep``, ``column_no`` (from 0) and ``value``, for SQL expressions of one type."""
+    return df.selectExpr(*map(quoted, keep), f"posexplode(array({', '.join(expressions)})) AS (column_no, value)")
+
+
+def text_cells(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The cells of the named columns as text, nulls included."""
+    return cells(df, [f"CAST({quoted(name)} AS STRING)" for name in names] or ["CAST(NULL AS STRING)"], keep)
+
+
+def number_cells(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The non-null, finite cells of the named columns as doubles."""
+    doubles = [f"CAST({quoted(name)} AS DOUBLE)" for name in names] or ["CAST(NULL AS DOUBLE)"]
+    return cells(df, doubles, keep).where(is_finite(F.col("value")))
+
+
+def by_column_no(values: Sequence, column_no: str = "column_no") -> Column:
+    """The entry of ``values`` that belongs to the row's column number."""
+    return F.lit(list(values))[F.col(column_no)] if values else F.lit(None)

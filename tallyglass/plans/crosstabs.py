@@ -1,0 +1,59 @@
+"""Hundreds of two-column cross-tabulations in one pass.
+
+Grouping sets would copy and hash every row once per pair of columns. Here each
+task encodes its columns as integers once and counts every pair with an array
+operation; Spark adds up the partial counts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyglass.functions.columns import column
+from tallyglass.plans.batches import at_least
+
+_ROWS_PER_COUNT = 250_000
+
+
+def crosstabs(df: DataFrame, pairs: Sequence[tuple[str, str]], flag: Column) -> DataFrame:
+    """Per pair of columns and combination of their values, nulls included: ``rows`` and ``flagged`` rows."""
+    names = sorted({name for pair in pairs for name in pair})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in at_least(batches, _ROWS_PER_COUNT):
+            flags = batch["_flag"].to_numpy(zero_copy_only=False)
+            encoded = {name: batch[name].dictionary_encode(null_encoding="encode") for name in names}
+            counts = (_count_pair(number, encoded[a], encoded[b], flags) for number, (a, b) in enumerate(pairs))
+            yield from at_least(counts, _ROWS_PER_COUNT)
+
+    texts = df.select(*[column(name).cast("string") for name in names], flag.eqNullSafe(True).alias("_flag"))
+    name_a, name_b = (F.lit(list(side))[F.col("pair_no")] for side in zip(*pairs))
+    return (
+        texts.mapInArrow(count, "pair_no int, value_a string, value_b string, rows bigint, flagged bigint")
+        .groupBy("pair_no", "value_a", "value_b")
+        .agg(F.sum("rows").alias("rows"), F.sum("flagged").alias("flagged"))
+        .select(name_a.alias("column_a"), "value_a", name_b.alias("column_b"), "value_b", "rows", "flagged")
+    )
+
+
+def _count_pair(number: int, a: pa.DictionaryArray, b: pa.DictionaryArray, flags: np.ndarray) -> pa.RecordBatch:
+    width = len(b.dictionary)
+    slots = a.indices.to_numpy().astype(np.int64) * width + b.indices.to_numpy()
+    if len(a.dictionary) * width <= len(flags):
+        cells = np.arange(len(a.dictionary) * width)
+    else:
+        cells, slots = np.unique(slots, return_inverse=True)
+    counts = np.bincount(2 * slots + flags, minlength=2 * len(cells)).reshape(-1, 2)
+    seen = counts.any(axis=1)
+    return pa.record_batch({
+        "pair_no": np.full(seen.sum(), number, np.int32),
+        "value_a": a.dictionary.take(cells[seen] // width),
+        "value_b": b.dictionary.take(cells[seen] % width),
+        "rows": counts[seen].sum(axis=1),
+        "flagged": counts[seen, 1],
+    })

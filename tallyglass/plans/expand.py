@@ -1,0 +1,36 @@
+"""Turning each document of a table into any number of rows, in Arrow batches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+_OUTPUT_ROWS = 10_000
+
+
+def expand(df: DataFrame, name: str, rows_of: Callable[[Any], Iterable[tuple]], columns: str) -> DataFrame:
+    """Replace the column ``name`` by the rows that ``rows_of`` yields for its value.
+
+    ``columns`` declares the yielded tuples. The other columns of ``df`` are repeated on each
+    row, so select only what is needed first. Every value is handed to ``rows_of`` exactly once,
+    however the result is filtered later.
+    """
+    added = T.StructType.fromDDL(columns)
+    schema = T.StructType([field for field in df.schema if field.name != name] + added.fields)
+    added_types, names = to_arrow_schema(added).types, schema.names
+
+    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = ((index, *row) for index, value in enumerate(batch[name].to_pylist()) for row in rows_of(value))
+            while chunk := list(islice(rows, _OUTPUT_ROWS)):
+                indexes, *values = zip(*chunk)
+                repeated = [kept.take(indexes) for kept in batch.drop_columns([name]).columns]
+                yield pa.record_batch(repeated + list(map(pa.array, values, added_types)), names)
+
+    return df.mapInArrow(expand_batches, schema)

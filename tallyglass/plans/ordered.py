@@ -1,0 +1,215 @@
+"""Running totals and neighbours within groups of any size.
+
+A plain window sorts a whole group in one task. Here a hot group is cut into
+consecutive blocks that are windowed in parallel; one summary row per block then
+carries totals and neighbours across the cuts. Other groups stay whole, and
+without hot groups the plan is the plain window.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyglass.functions.times import epoch_micros
+from tallyglass.plans.skew import HotKeys, task_count
+
+_BLOCK = "_block"
+_POSITION = "_position"
+
+
+def earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def all_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+class Scan(Protocol):
+    """A value that each row takes from the rows around it, computed block by block."""
+
+    def within_block(self, rows: DataFrame, name: str, window: WindowSpec) -> DataFrame:
+        """Add the column ``name`` as if each block were a whole group."""
+
+    def summary(self, found: Column, order: Column) -> Column:
+        """Aggregate what other blocks need to know of this one; ``found`` is the column just added."""
+
+    def carried(self, summary: Column, blocks: WindowSpec) -> Column:
+        """Combine the summaries of the group's other blocks."""
+
+    def complete(self, found: Column, carried: Column) -> Column:
+        """Correct the value found within the block; ``carried`` is null in an uncut group."""
+
+
+@dataclass(frozen=True)
+class RunningSum:
+    """The sum of a non-null value up to and including the row."""
+
+    value: Column
+
+    def within_block(self, rows, name, window):
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn(name, F.sum(self.value).over(so_far))
+
+    def summary(self, found, order):
+        return F.sum(self.value)
+
+    def carried(self, summary, blocks):
+        return F.sum(summary).over(earlier_rows(blocks))
+
+    def complete(self, found, carried):
+        return found + F.coalesce(carried, F.lit(0))
+
+
+def row_number() -> RunningSum:
+    """The row's place in its group, from 1."""
+    return RunningSum(F.lit(1))
+
+
+@dataclass(frozen=True)
+class GroupSum:
+    """The sum of a non-null value over the row's whole group."""
+
+    value: Column
+
+    def within_block(self, rows, name, window):
+        return rows.withColumn(name, F.sum(self.value).over(all_rows(window)))
+
+    def summary(self, found, order):
+        return F.sum(self.value)
+
+    def carried(self, summary, blocks):
+        return F.sum(summary).over(all_rows(blocks))
+
+    def complete(self, found, carried):
+        return F.coalesce(carried, found)
+
+
+@dataclass(frozen=True)
+class MaxBefore:
+    """The greatest non-null value among the earlier rows."""
+
+    value: Column
+
+    def within_block(self, rows, name, window):
+        return rows.withColumn(name, F.max(self.value).over(earlier_rows(window)))
+
+    def summary(self, found, order):
+        return F.max(self.value)
+
+    def carried(self, summary, blocks):
+        return F.max(summary).over(earlier_rows(blocks))
+
+    def complete(self, found, carried):
+        return F.greatest(found, carried)
+
+
+@dataclass(frozen=True)
+class Previous:
+    """A non-null value of the row just before; null on a group's first row."""
+
+    value: Column
+
+    def within_block(self, rows, name, window):
+        return rows.withColumn(name, F.lag(self.value).over(window))
+
+    def summary(self, found, order):
+        return F.max_by(self.value, order)
+
+    def carried(self, summary, blocks):
+        return F.lag(summary).over(blocks)
+
+    def complete(self, found, carried):
+        return F.coalesce(found, carried)
+
+
+@dataclass(frozen=True)
+class Following:
+    """A non-null value of the row just after; null on a group's last row."""
+
+    value: Column
+
+    def within_block(self, rows, name, window):
+        return rows.withColumn(name, F.lead(self.value).over(window))
+
+    def summary(self, found, order):
+        return F.min_by(self.value, order)
+
+    def carried(self, summary, blocks):
+        return F.lead(summary).over(blocks)
+
+    def complete(self, found, carried):
+        return F.coalesce(found, carried)
+
+
+@dataclass(frozen=True)
+class GroupOrder:
+    """How the rows of a table are grouped and ordered, and where its hot groups are cut."""
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    hot: HotKeys
+    cuts: tuple[float, ...]
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> GroupOrder:
+        """Choose the cuts from ``df``, which may be a cheaper table of the same shape than the one scanned.
+
+        The first order column must be a non-null number or ``timestamp_ntz``. Without keys the
+        whole table is one group.
+        """
+        hot = HotKeys.find(df, keys)
+        cuts = []
+        if hot:
+            blocks = max(task_count(df.sparkSession), 2)
+            positions = df.where(hot.is_hot()).select(_position(df, order[0]).alias(_POSITION))
+            cuts = positions.approxQuantile(_POSITION, [i / blocks for i in range(1, blocks)], 0.25 / blocks)
+        return cls(tuple(keys), tuple(order), hot, tuple(sorted(set(cuts))))
+
+    def scan(self, df: DataFrame, **scans: Scan) -> DataFrame:
+        """Add one column per scan, named by its keyword."""
+        if not self.cuts:
+            return self._within_blocks(df, self.keys, scans)
+        block_keys = (*self.keys, _BLOCK)
+        rows = self._within_blocks(self._with_block(df), block_keys, scans)
+        hot_rows = self._within_blocks(self._with_block(df.where(self.hot.is_hot())), block_keys, scans)
+        carried = self._carried(hot_rows, scans)
+        same_block = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in block_keys]
+        completed = {name: scan.complete(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
+        return rows.join(carried, same_block, "left").withColumns(completed).select(*df.columns, *scans)
+
+    def _within_blocks(self, rows: DataFrame, block_keys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+        window = Window.partitionBy(*block_keys).orderBy(*self.order)
+        for name, scan in scans.items():
+            rows = scan.within_block(rows, name, window)
+        return rows
+
+    def _with_block(self, df: DataFrame) -> DataFrame:
+        position = F.when(self.hot.is_hot(), _position(df, self.order[0])).otherwise(float("-inf"))
+        splits = [float("-inf"), *self.cuts, float("inf")]
+        bucketizer = Bucketizer(splits=splits, inputCol=_POSITION, outputCol=_BLOCK)
+        return bucketizer.transform(df.withColumn(_POSITION, position)).drop(_POSITION)
+
+    def _carried(self, hot_rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        order = F.struct(*self.order)
+        summaries = hot_rows.groupBy(*self.keys, _BLOCK).agg(
+            *[scan.summary(F.col(name), order).alias(name) for name, scan in scans.items()]
+        )
+        blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)
+        return summaries.select(
+            *[F.col(key).alias(f"_of_{key}") for key in (*self.keys, _BLOCK)],
+            *[scan.carried(F.col(name), blocks).alias(f"_carried_{name}") for name, scan in scans.items()],
+        )
+
+
+def _position(df: DataFrame, name: str) -> Column:
+    """The order column as a double. Adding zero puts -0.0 in the same block as 0.0."""
+    is_time = isinstance(df.schema[name].dataType, T.TimestampNTZType)
+    return (epoch_micros(F.col(name)) if is_time else F.col(name)).cast("double") + 0.0

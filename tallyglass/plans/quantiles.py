@@ -1,0 +1,33 @@
+"""Exact quantiles that never gather a group's values in one place."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyglass.plans.ordered import GroupOrder, GroupSum, RunningSum
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float],
+                    order: GroupOrder | None = None) -> DataFrame:
+    """Per group: ``count``, its number of non-null values, and one double column per named quantile.
+
+    Quantile ``p`` is the value at position ``p * (count - 1)``, interpolated linearly. Equal
+    values are counted first, and running totals then tell which of them covers a position.
+    """
+    values = df.where(F.col(value).isNotNull())
+    order = order or GroupOrder.of(values, keys, [value])
+    counted = values.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    placed = order.scan(counted, _through=RunningSum(F.col("_rows")), count=GroupSum(F.col("_rows")))
+
+    def at(position: Column) -> Column:
+        return F.min(F.when(F.col("_through") > position, F.col(value)))
+
+    def quantile(p: float) -> Column:
+        position = (F.col("count") - 1) * p
+        below, above = at(F.floor(position)), at(F.ceil(position))
+        return below + (above - below) * (position - F.floor(position))
+
+    return placed.groupBy(*keys, "count").agg(*[quantile(p).alias(name) for name, p in quantiles.items()])

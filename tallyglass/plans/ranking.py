@@ -1,0 +1,26 @@
+"""The first rows of every group.
+
+Spark applies a limit on ``row_number`` within each input partition before the
+shuffle, so even the largest group sends at most ``k`` rows per map task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int,
+          place: str = "place") -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``place``."""
+    if not keys:
+        df = df.orderBy(*order).limit(k)
+    numbered = df.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(place) <= k)
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group."""
+    return top_k(df, keys, order, 1, "_place").drop("_place")

@@ -1,0 +1,39 @@
+"""Working folders on shared storage, and lineage cuts that survive lost executors."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyglass.sources import folders
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names; only a local session may do without."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyglass-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of a folder on shared storage that no other run uses."""
+    return f"{shared_root(spark).rstrip('/')}/tallyglass/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into a table on shared storage that lasts until the application ends.
+
+    Unlike a cache the table outlives any executor, and it gives later joins its true size.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, "step")
+    df.write.parquet(path)
+    folders.remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -1,0 +1,7 @@
+"""Ready-made queries over a folder that holds the standard tables.
+
+Each is a function of ``(spark, data_dir)``. Those that store results do so in a
+new folder under ``spark.checkpoint.dir``. Where plain SQL can state a result, a
+``*_SQL`` constant beside the query does so in DuckDB's dialect, and the tests
+compare the two.
+"""

@@ -1,0 +1,153 @@
+"""The data assistant's conversations, sessions and episodic log."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.functions.times import is_late, moment
+from tallyglass.jobs import chat as jobs
+from tallyglass.operators import conversations, episodes, sessions
+from tallyglass.plans.scratch import new_folder
+from tallyglass.queries.sql_parts import REQUESTS, sessions_of
+from tallyglass.sources.tables import load
+from tallyglass.streaming.chat import track_user_sessions, user_sessions
+from tallyglass.streaming.runner import replay
+
+SECOND_LOAD_FROM = "2025-04-01"
+
+
+def chat_turn_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid question with the assistant's final response."""
+    return jobs.log_turns(spark, load(spark, data_dir, "chat_requests"), new_folder(spark, "conversations"))
+
+
+def route_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the supervisor routed to one assistant twice in a row."""
+    return conversations.route_repeats(load(spark, data_dir, "chat_requests"))
+
+
+def chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's session and turn, per user and across browsers."""
+    return sessions.label_sessions(load(spark, data_dir, "chat_requests"))
+
+
+def session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session table after two quarterly loads and a load of the requests that were logged late."""
+    requests, output = load(spark, data_dir, "chat_requests"), new_folder(spark, "sessions")
+    late, early = is_late("ts", "logged_ts"), F.col("ts") < moment(SECOND_LOAD_FROM)
+    for name, belongs in (("first", ~late & early), ("second", ~late & ~early), ("late", late)):
+        jobs.update_sessions(spark, requests.where(belongs), output, name)
+    return jobs.session_table(spark, output).read()
+
+
+def stream_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's sessions after the requests have been streamed in the order in which they were logged."""
+    output = new_folder(spark, "user-sessions")
+    inbox = f"{output}/inbox"
+    replay(load(spark, data_dir, "chat_requests"), "logged_ts", inbox, partial(track_user_sessions, spark, inbox, output))
+    return user_sessions(spark, output).drop("closed")
+
+
+def episode_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that the supervisor's decisions add to a copy of the episodic log."""
+    log = new_folder(spark, "episodes")
+    load(spark, data_dir, "episodes").write.parquet(log)
+    return jobs.append_episodes(spark, load(spark, data_dir, "chat_requests"), log)
+
+
+def episode_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last five events of every session, over all roles and for each role."""
+    return episodes.last_events(load(spark, data_dir, "episodes"))
+
+
+def episode_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's recent history as text, and its newest message."""
+    return episodes.session_traces(load(spark, data_dir, "episodes"), load(spark, data_dir, "chat_requests"))
+
+
+def conversation_turn_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions and their responses, rebuilt from the episodic log."""
+    return episodes.turn_pairs(load(spark, data_dir, "episodes"))
+
+
+_STEP_TEXT = "CASE step.route WHEN 'FINISH' THEN step.answer WHEN 'QUESTION' THEN step.question ELSE step.task END"
+_STEPS = f"{REQUESTS}, steps AS (SELECT *, unnest(steps) AS step, generate_subscripts(steps, 1) AS k FROM requests)"
+
+CHAT_TURN_LOG_SQL = f"""
+WITH {REQUESTS}
+SELECT request_id, session_id, ts, message AS user_message,
+       replace({_STEP_TEXT}, '[ENCODED_PLOT_HERE]', coalesce(image_str, '')) AS agent_response
+FROM (SELECT *, steps[-1] AS step FROM requests) WHERE session_id <> ''
+"""
+
+ROUTE_REPEAT_AUDIT_SQL = f"""
+WITH {_STEPS}, islands AS (
+    SELECT request_id, session_id, step.route, k, k - row_number() OVER (PARTITION BY request_id, step.route ORDER BY k) AS run
+    FROM steps WHERE step.route IN ('retriever', 'coder', 'bigdata', 'visualizer')
+)
+SELECT request_id, min(k)::INT AS first_step, session_id, route, count(*)::INT AS run_length
+FROM islands GROUP BY request_id, session_id, route, run HAVING count(*) > 1
+"""
+
+CHAT_SESSIONS_SQL = f"""
+WITH {REQUESTS}, paused AS (
+    SELECT *, (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY user_id ORDER BY ts, request_id)) / 1e6 AS idle_seconds
+    FROM requests WHERE user_id IS NOT NULL
+), numbered AS (
+    SELECT *, 1 + count(*) FILTER (idle_seconds > 1800) OVER (PARTITION BY user_id ORDER BY ts, request_id) AS session_no
+    FROM paused
+)
+SELECT request_id, user_id, session_no,
+       row_number() OVER (PARTITION BY user_id, session_no ORDER BY ts, request_id) AS turn_no, idle_seconds
+FROM numbered
+"""
+
+SESSION_UPSERT_SQL = f"WITH {REQUESTS}" + sessions_of("(FROM requests WHERE session_id <> '')", "session_id")
+
+STREAM_CHAT_SESSIONS_SQL = f"WITH {REQUESTS}" + sessions_of(
+    "(FROM requests WHERE user_id IS NOT NULL AND logged_ts <= ts + INTERVAL 1 HOUR)", "user_id"
+)
+
+EPISODE_APPEND_SQL = f"""
+WITH {_STEPS}, events AS (
+    SELECT request_id, 2 * k - 1 AS event_no, session_id, ts, 'user' AS role, message FROM steps
+    UNION ALL SELECT request_id, 2 * k, session_id, ts, 'metaagent', {_STEP_TEXT} FROM steps
+)
+SELECT request_id, event_no::INT AS event_no,
+       (SELECT coalesce(max(episode_id), 0) FROM episodes) + row_number() OVER (ORDER BY ts, request_id, event_no)
+           AS episode_id,
+       session_id, ts, role, message
+FROM events WHERE session_id <> ''
+"""
+
+EPISODE_LAST_N_SQL = """
+WITH kept AS (
+    FROM (SELECT *, unnest([NULL, role]) AS role_filter FROM episodes)
+    QUALIFY row_number() OVER (PARTITION BY session_id, role_filter ORDER BY episode_id DESC) <= 5
+)
+SELECT session_id, role_filter, row_number() OVER (PARTITION BY session_id, role_filter ORDER BY episode_id)::INT AS place,
+       episode_id, role, message
+FROM kept
+"""
+
+EPISODE_TRACE_SQL = """
+WITH sessions AS (SELECT session_id FROM episodes UNION SELECT session_id FROM chat_requests), logs AS (
+    SELECT session_id, count(*) AS events, last(role ORDER BY episode_id) AS last_role,
+           last(message ORDER BY episode_id) AS last_message,
+           list(role || ': ' || coalesce(message, 'None') ORDER BY episode_id DESC)[:5] AS lines
+    FROM episodes GROUP BY session_id
+)
+SELECT session_id, coalesce(events, 0) AS events,
+       if(lines IS NULL, 'None', array_to_string(list_reverse(lines), chr(10))) AS trace, last_role, last_message
+FROM sessions LEFT JOIN logs USING (session_id) WHERE session_id <> ''
+"""
+
+CONVERSATION_TURN_PAIRS_SQL = """
+SELECT episode_id, session_id, ts, message AS user_message,
+       if(lead(role) OVER log = 'metaagent', lead(episode_id) OVER log, NULL) AS response_id,
+       if(lead(role) OVER log = 'metaagent', lead(message) OVER log, NULL) AS agent_response
+FROM episodes WINDOW log AS (PARTITION BY session_id ORDER BY episode_id) QUALIFY role = 'user'
+"""

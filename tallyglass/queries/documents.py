@@ -1,0 +1,100 @@
+"""Search over the stored documents, with the benchmark table's texts as questions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.jobs import documents as jobs
+from tallyglass.operators import search
+from tallyglass.operators.embeddings import text_id
+from tallyglass.plans.scratch import new_folder
+from tallyglass.sources.tables import load
+
+
+def document_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most relevant documents for each question."""
+    words = search.question_words(load(spark, data_dir, "benchmark"))
+    index = search.build_index(load(spark, data_dir, "documents"), only_words=words)
+    return search.search(index, words).select("item_id", "place", "doc_id", "score")
+
+
+def document_search_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most relevant documents after each question was twice refined with words from its best ones."""
+    index = search.build_index(load(spark, data_dir, "documents"))
+    return search.search_with_feedback(index, search.question_words(load(spark, data_dir, "benchmark")))
+
+
+def question_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each question: the document that answers it, or else the dataset to analyse."""
+    output = new_folder(spark, "questions")
+    jobs.index_documents(spark, load(spark, data_dir, "documents"), f"{output}/index")
+    return jobs.answer_questions(spark, load(spark, data_dir, "benchmark"), f"{output}/index", f"{output}/outcomes")
+
+
+def document_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored vector of every document and memory that has text; equal texts are embedded once."""
+    documents = load(spark, data_dir, "documents").select(F.lit("documents"), "doc_id", "text")
+    messages = load(spark, data_dir, "memories").select(F.lit("memories"), "id", "message")
+    texts = documents.union(messages).toDF("source_table", "source_id", "text")
+    vectors = jobs.embed_texts(spark, texts, new_folder(spark, "embeddings"))
+    keyed = texts.select("source_table", "source_id", text_id("text").alias("text_id"))
+    return keyed.join(vectors, "text_id").select(*keyed.columns, "embedding")
+
+
+_WEIGHTS = r"""occurrences AS (
+    SELECT doc_id, source, unnest(regexp_extract_all(lower(text), '[\pL\pN]+')) AS word FROM documents
+), weights AS MATERIALIZED (
+    SELECT doc_id, source, word, count(*) / sum(count(*)) OVER (PARTITION BY doc_id)
+           * ln((SELECT count(*) FROM documents) / count(*) OVER (PARTITION BY word)) AS weight
+    FROM occurrences GROUP BY doc_id, source, word
+), words0 AS (
+    SELECT DISTINCT item_id, unnest(regexp_extract_all(lower(text), '[\pL\pN]+')) AS word, NULL::INT AS added_as
+    FROM benchmark
+)"""
+
+
+def _ranked(words: str) -> str:
+    return f"""(
+    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY round(sum(weight), 9) DESC, doc_id)::INT AS place,
+           doc_id, sum(weight) AS score, source, count(*) AS words_held
+    FROM {words} JOIN weights USING (word) GROUP BY item_id, doc_id, source HAVING sum(weight) > 0 QUALIFY place <= 5
+)"""
+
+
+def _refined(words: str, added_before: int) -> str:
+    return f"""(
+    FROM {words} UNION ALL (
+        SELECT item_id, word,
+               {added_before} + row_number() OVER (PARTITION BY item_id ORDER BY round(sum(weight), 9) DESC, word) AS added_as
+        FROM (SELECT item_id, word, weight FROM {_ranked(words)} JOIN weights USING (doc_id))
+        ANTI JOIN {words} USING (item_id, word)
+        GROUP BY item_id, word HAVING sum(weight) > 0 QUALIFY added_as <= {added_before} + 3
+    )
+)"""
+
+
+DOCUMENT_SEARCH_SQL = f"WITH {_WEIGHTS} SELECT item_id, place, doc_id, score FROM {_ranked('words0')}"
+
+DOCUMENT_SEARCH_FEEDBACK_SQL = f"""
+WITH {_WEIGHTS}, words1 AS MATERIALIZED {_refined("words0", 0)}, words2 AS MATERIALIZED {_refined("words1", 3)}
+SELECT item_id, place, doc_id, score, coalesce(added_words, []) AS added_words
+FROM {_ranked("words2")}
+LEFT JOIN (SELECT item_id, list(word ORDER BY added_as) AS added_words FROM words2 WHERE added_as > 0 GROUP BY item_id)
+USING (item_id)
+"""
+
+QUESTION_ROUTING_SQL = f"""
+WITH {_WEIGHTS}, answers AS (
+    SELECT item_id, doc_id, source FROM {_ranked("words0")}
+    JOIN (SELECT item_id, count(*) AS words_held FROM words0 GROUP BY item_id) USING (item_id, words_held)
+    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY place) = 1
+), datasets AS (
+    SELECT item_id, source AS best FROM words0 JOIN weights USING (word) WHERE source IS NOT NULL
+    GROUP BY item_id, source HAVING sum(weight) > 0
+    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY round(sum(weight), 9) DESC, source) = 1
+)
+SELECT item_id, CASE WHEN doc_id IS NOT NULL THEN 'document' WHEN best IS NOT NULL THEN 'analysis' ELSE 'none' END AS route,
+       doc_id, if(doc_id IS NULL, best, source) AS dataset
+FROM benchmark LEFT JOIN answers USING (item_id) LEFT JOIN datasets USING (item_id)
+"""

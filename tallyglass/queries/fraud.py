@@ -1,0 +1,87 @@
+"""The stored fraud rules: listed, scored, backtested and applied to the stream."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyglass.operators import fraud_rules
+from tallyglass.plans.scratch import new_folder
+from tallyglass.queries.sql_parts import AUTHS, cells_of, columns_of
+from tallyglass.sources.tables import load, table_path
+from tallyglass.streaming.payments import flag_fraud, fraud_flags
+
+
+def fraud_rule_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules as they are displayed, most confident first."""
+    return fraud_rules.rule_listing(load(spark, data_dir, "fraud_rules"))
+
+
+def fraud_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule's support, confidence and recall on real outcomes."""
+    return fraud_rules.rule_scores(load(spark, data_dir, "card_auths"), load(spark, data_dir, "fraud_rules"))
+
+
+def fraud_version_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each model version's rules would have flagged and caught, month by month."""
+    return fraud_rules.version_backtest(load(spark, data_dir, "card_auths"), load(spark, data_dir, "fraud_rules"))
+
+
+def stream_fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed authorizations that meet a rule of the newest model version."""
+    output = new_folder(spark, "fraud-flags")
+    flag_fraud(spark, table_path(data_dir, "card_auths"), table_path(data_dir, "fraud_rules"), output).awaitTermination()
+    return fraud_flags(spark, output)
+
+
+FRAUD_RULE_LISTING_SQL = """
+WITH rules AS (SELECT *, if(isfinite(confidence), confidence, NULL) AS finite FROM fraud_rules)
+SELECT rule_id, row_number() OVER (ORDER BY finite DESC NULLS LAST, rule_id)::INT AS place, model_version,
+       coalesce(array_to_string(list_transform(conditions, lambda c: '- ' || c), chr(10)), '') AS conditions_text,
+       coalesce(printf('%.2f', if(abs(finite * 8) % 2 = 1, finite + sign(finite) / 1000, finite)), '') AS confidence_text
+FROM rules
+"""
+
+_MATCHES = f"""{AUTHS}, conditions AS (
+    SELECT rule_id, needed, unnest(regexp_extract(text, '(?s)^([^ ]*) ([^ ]*) (.*)$', ['name', 'symbol', 'literal']))
+    FROM (SELECT rule_id, len(conditions) AS needed, unnest(conditions) AS text FROM fraud_rules)
+), compared AS (
+    SELECT k0 AS auth_id, rule_id, needed, symbol,
+           CASE WHEN type = 'string' THEN (value > literal)::INT - (value < literal)::INT
+                WHEN type SIMILAR TO 'bigint|double|decimal.*'
+                THEN sign(TRY_CAST(value AS DOUBLE) - TRY_CAST(literal AS DOUBLE)) END AS side
+    FROM {cells_of("auths", "auth_id")} JOIN conditions USING (name) JOIN {columns_of("card_auths")} USING (name)
+), matches AS (
+    SELECT auth_id, rule_id FROM compared
+    WHERE CASE symbol WHEN '==' THEN side = 0 WHEN '=' THEN side = 0 WHEN '!=' THEN side <> 0 WHEN '<' THEN side < 0
+                      WHEN '<=' THEN side <= 0 WHEN '>' THEN side > 0 WHEN '>=' THEN side >= 0 END
+    GROUP BY auth_id, rule_id, needed HAVING count(*) = needed
+)"""
+
+FRAUD_RULE_SCORES_SQL = f"""
+WITH {_MATCHES}
+SELECT rule_id, count(auth_id) AS matched, count(is_fraud) AS support, count(*) FILTER (is_fraud) AS frauds,
+       frauds / nullif(support, 0) AS observed_confidence,
+       frauds / (SELECT nullif(count(*), 0) FROM auths WHERE is_fraud) AS recall, confidence AS stated_confidence
+FROM fraud_rules LEFT JOIN matches USING (rule_id) LEFT JOIN auths USING (auth_id) GROUP BY rule_id, confidence
+"""
+
+FRAUD_VERSION_BACKTEST_SQL = f"""
+WITH {_MATCHES}, flags AS (
+    SELECT DISTINCT auth_id, model_version, true AS hit FROM matches JOIN fraud_rules USING (rule_id)
+), trials AS (
+    SELECT *, unnest((SELECT list(DISTINCT model_version) FROM fraud_rules)) AS model_version FROM auths
+)
+SELECT model_version, date_trunc('month', auth_ts)::DATE AS month, count(*) AS auths,
+       count(*) FILTER (is_fraud) AS frauds, count(hit) AS flagged, count(hit) FILTER (is_fraud) AS caught,
+       caught / nullif(flagged, 0) AS precision, caught / nullif(frauds, 0) AS recall,
+       coalesce(sum(amount) FILTER (hit AND is_fraud), 0)::DECIMAL(22, 2) AS caught_amount
+FROM trials LEFT JOIN flags USING (auth_id, model_version)
+WHERE is_fraud IS NOT NULL AND model_version IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_FRAUD_FLAGS_SQL = f"""
+WITH {_MATCHES}
+SELECT auth_id, merchant_id, list(rule_id ORDER BY rule_id) AS rule_ids, max(confidence) AS top_confidence
+FROM matches JOIN auths USING (auth_id) JOIN fraud_rules USING (rule_id)
+WHERE model_version = (SELECT max(model_version) FROM fraud_rules) GROUP BY ALL
+"""

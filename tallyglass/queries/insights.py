@@ -1,0 +1,221 @@
+"""What the payment data says about approvals and failures, in batch and on the stream."""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.functions.times import moment
+from tallyglass.jobs import datasets
+from tallyglass.jobs.cache import cached_analysis
+from tallyglass.operators import insights
+from tallyglass.plans.parallel import concurrently
+from tallyglass.plans.scratch import new_folder
+from tallyglass.queries.sql_parts import AUTHS, DECIDED, cells_of
+from tallyglass.sources.schemas import DIMENSIONS
+from tallyglass.sources.tables import load, table_path
+from tallyglass.streaming import payments
+from tallyglass.streaming.runner import replay
+
+SECOND_DELIVERY_FROM = "2025-06-01"
+
+
+def amount_share_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each approval status's amount, broken down by cross-border flag."""
+    return insights.amount_shares(load(spark, data_dir, "card_auths")).withColumnRenamed("share_of_parent", "share_of_status")
+
+
+def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quantiles of the amount for each merchant category."""
+    return insights.amount_quantiles(load(spark, data_dir, "card_auths"))
+
+
+def verification_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decline messages against verification results, for each verification method."""
+    return insights.verification_crosstab(load(spark, data_dir, "card_auths"))
+
+
+def approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approval rate overall, by each dimension and by every two of them."""
+    return insights.approval_rates(load(spark, data_dir, "card_auths"))
+
+
+def approval_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's monthly approval rate, its change and its three-month mean."""
+    return insights.approval_trend(load(spark, data_dir, "card_auths"))
+
+
+def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant category's daily count, flagged where it is far from its usual level."""
+    return insights.volume_anomalies(load(spark, data_dir, "card_auths"))
+
+
+def cross_border_declines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant categories by how much more often their cross-border payments fail."""
+    return insights.failure_contrast(load(spark, data_dir, "card_auths"), F.col("cross_border") == "Yes")
+
+
+def top_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten slices whose approval rate stands out most, stored as hypotheses."""
+    auths = load(spark, data_dir, "card_auths")
+    return datasets.store_findings(spark, auths, "card_auths", new_folder(spark, "library")).drop("dataset")
+
+
+def insight_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An explanation and a recommendation for each payment finding and for each uploaded JSON file."""
+    library = new_folder(spark, "library")
+    written = concurrently(spark, [
+        partial(narrate, spark, table_path(data_dir, name), name, library)
+        for name, narrate in (("card_auths", datasets.narrate_findings), ("json_files", datasets.narrate_json_files))
+    ])
+    return reduce(DataFrame.unionByName, written)
+
+
+def analysis_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four answers through the cache: a question, its repetition, another one, and the first on grown data."""
+    auths, output = load(spark, data_dir, "card_auths"), new_folder(spark, "analyses")
+    dataset, delivered_first = f"{output}/dataset", F.col("received_ts") < moment(SECOND_DELIVERY_FROM)
+    ask = partial(cached_analysis, spark, f"{output}/cache", dataset, "auths_by_dimension", insights.auths_by)
+
+    auths.where(delivered_first).write.parquet(dataset)
+    answers = [ask(dimension="processor"), ask(dimension="processor"), ask(dimension="channel")]
+    auths.where(~delivered_first).write.mode("append").parquet(dataset)
+    answers.append(ask(dimension="processor"))
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(run_no).alias("run_no"), "value", "auths", F.lit(from_cache).alias("from_cache"))
+        for run_no, (rows, from_cache) in enumerate(answers, 1)
+    ])
+
+
+def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly windows per processor type, after the payments have been streamed in the order received."""
+    output = new_folder(spark, "window-metrics")
+    inbox = f"{output}/inbox"
+    replay(load(spark, data_dir, "card_auths"), "received_ts", inbox, partial(payments.track_window_metrics, spark, inbox, output))
+    return payments.window_metrics(spark, output)
+
+
+def stream_decline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each processor's daily failure rate against the week before, after the payments have been streamed."""
+    output = new_folder(spark, "decline-alerts")
+    payments.track_decline_alerts(spark, table_path(data_dir, "card_auths"), output).awaitTermination()
+    return payments.decline_alerts(spark, output)
+
+
+AMOUNT_SHARE_BREAKDOWN_SQL = f"""
+WITH {AUTHS}
+SELECT *, amount / nullif(sum(amount) OVER (PARTITION BY approval_status), 0) AS share_of_status,
+       amount / nullif(sum(amount) OVER (), 0) AS share_of_total
+FROM (SELECT approval_status, cross_border, count(*) AS auths, coalesce(sum(amount), 0)::DECIMAL(22, 2) AS amount
+      FROM auths GROUP BY ALL)
+"""
+
+AMOUNT_QUANTILES_SQL = f"""
+WITH {AUTHS}
+SELECT merchant_category, count(*) AS auths,
+       {", ".join(f"quantile_cont(amount::DOUBLE, {p}) AS {name}" for name, p in insights.AMOUNT_QUANTILES.items())}
+FROM auths WHERE amount IS NOT NULL GROUP BY ALL
+"""
+
+VERIFICATION_CROSSTAB_SQL = f"""
+WITH {AUTHS}
+SELECT verification_method, decline_message, count(*) FILTER (verification_status = 'passed') AS passed,
+       count(*) FILTER (verification_status = 'failed') AS failed, count(*) - passed - failed AS other,
+       count(*) AS auths, passed / count(*) AS passed_share, failed / count(*) AS failed_share
+FROM auths WHERE decline_message IS NOT NULL GROUP BY 1, 2
+"""
+
+_DIMENSION_CELLS = f"""{DECIDED}, cells AS (
+    SELECT k0 AS auth_id, k1 AS ok, name, value, list_position({list(DIMENSIONS)}, name) AS position
+    FROM {cells_of("decided", "auth_id", "ok")} WHERE name IN {DIMENSIONS}
+)"""
+
+APPROVAL_RATES_SQL = f"""
+WITH {_DIMENSION_CELLS}, slices AS (
+    SELECT a.name AS dim_a, a.value AS value_a, b.name AS dim_b, b.value AS value_b, a.ok
+    FROM cells a JOIN cells b ON a.auth_id = b.auth_id AND a.position < b.position
+    UNION ALL SELECT name, value, 'all', NULL, ok FROM cells
+    UNION ALL SELECT 'all', NULL, 'all', NULL, ok FROM decided
+)
+SELECT dim_a, value_a, dim_b, value_b, count(*) AS auths, sum(ok)::BIGINT AS approved, avg(ok) AS rate
+FROM slices GROUP BY ALL
+"""
+
+# The findings without their wording.
+TOP_SLICES_SQL = f"""
+WITH {_DIMENSION_CELLS}, slices AS (
+    SELECT name AS dimension, value, count(*) AS auths, avg(ok) AS rate, (SELECT avg(ok) FROM decided) AS overall_rate
+    FROM cells GROUP BY name, value
+), scored AS (SELECT *, abs(rate - overall_rate) * sqrt(auths) AS score FROM slices)
+SELECT row_number() OVER (ORDER BY round(score, 9) DESC, dimension, value NULLS LAST)::INT AS place, *
+FROM scored QUALIFY place <= 10
+"""
+
+APPROVAL_TREND_SQL = f"""
+WITH {DECIDED}, monthly AS (
+    SELECT merchant_id, date_trunc('month', auth_ts)::DATE AS month, count(*) AS auths, avg(ok) AS rate
+    FROM decided GROUP BY ALL
+)
+SELECT m.*, m.rate - max(p.rate) FILTER (p.month = m.month - INTERVAL 1 MONTH) AS rate_change, avg(p.rate) AS moving_rate
+FROM monthly m JOIN monthly p ON m.merchant_id = p.merchant_id AND p.month BETWEEN m.month - INTERVAL 2 MONTH AND m.month
+GROUP BY m.merchant_id, m.month, m.auths, m.rate
+"""
+
+VOLUME_ANOMALIES_SQL = f"""
+WITH {AUTHS}, grid AS (
+    SELECT merchant_category,
+           unnest((SELECT generate_series(min(auth_ts)::DATE, max(auth_ts)::DATE, INTERVAL 1 DAY) FROM auths))::DATE AS day
+    FROM (SELECT DISTINCT merchant_category FROM auths)
+), daily AS (
+    SELECT g.merchant_category, day, count(auth_id) AS n
+    FROM grid g LEFT JOIN auths a ON g.merchant_category IS NOT DISTINCT FROM a.merchant_category AND day = auth_ts::DATE
+    GROUP BY ALL
+)
+SELECT merchant_category, day, n AS auths, (n - avg(n) OVER category) / nullif(stddev_samp(n) OVER category, 0) AS z,
+       coalesce(round(abs(z), 6) > 3, false) AS anomaly
+FROM daily WINDOW category AS (PARTITION BY merchant_category)
+"""
+
+CROSS_BORDER_DECLINES_SQL = f"""
+WITH {DECIDED}, rates AS (
+    SELECT merchant_category, count(*) FILTER (inside) AS inside_auths, count(*) FILTER (NOT inside) AS outside_auths,
+           avg(1 - ok) FILTER (inside) AS inside_rate, avg(1 - ok) FILTER (NOT inside) AS outside_rate,
+           inside_rate - outside_rate AS difference
+    FROM (SELECT *, cross_border IS NOT DISTINCT FROM 'Yes' AS inside FROM decided) GROUP BY merchant_category
+)
+SELECT *, row_number() OVER (ORDER BY round(difference, 9) DESC NULLS LAST, merchant_category NULLS LAST)::INT AS place
+FROM rates
+"""
+
+ANALYSIS_CACHE_SQL = f"""
+WITH {AUTHS}, early AS (FROM auths WHERE received_ts < '{SECOND_DELIVERY_FROM}')
+SELECT 1 AS run_no, processor AS value, count(*) AS auths, false AS from_cache FROM early GROUP BY processor
+UNION ALL SELECT 2, processor, count(*), true FROM early GROUP BY processor
+UNION ALL SELECT 3, channel, count(*), false FROM early GROUP BY channel
+UNION ALL SELECT 4, processor, count(*), false FROM auths GROUP BY processor
+"""
+
+STREAM_WINDOW_METRICS_SQL = f"""
+WITH {AUTHS}, placed AS (
+    SELECT *, time_bucket(INTERVAL 15 MINUTE, auth_ts) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    FROM auths WHERE received_ts <= auth_ts + INTERVAL 1 HOUR
+)
+SELECT window_start, processor_type, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS auths,
+       count(*) FILTER (approval_status = 'approved') AS approved, coalesce(sum(amount), 0)::DECIMAL(22, 2) AS amount
+FROM placed GROUP BY ALL
+"""
+
+STREAM_DECLINE_ALERTS_SQL = f"""
+WITH {DECIDED}, daily AS (
+    SELECT processor, auth_ts::DATE AS day, count(*) AS auths, avg(1 - ok) AS rate, sum(1 - ok) AS failed
+    FROM decided WHERE processor IS NOT NULL GROUP BY ALL
+), compared AS (
+    SELECT d.processor, d.day, d.auths, d.rate, sum(p.failed) / sum(p.auths) AS baseline_rate
+    FROM daily d LEFT JOIN daily p ON d.processor = p.processor AND p.day BETWEEN d.day - 7 AND d.day - 1 GROUP BY ALL
+)
+SELECT *, (rate - baseline_rate) / nullif(sqrt(baseline_rate * (1 - baseline_rate) / auths), 0) AS z,
+       coalesce(round(z, 6) > 3, false) AS alert
+FROM compared
+"""

@@ -1,0 +1,35 @@
+"""The structure of the uploaded JSON files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyglass.jobs.json_files import report_json_table, split_json_files
+from tallyglass.operators import json_structure
+from tallyglass.plans.scratch import new_folder
+from tallyglass.sources.tables import load
+
+
+def json_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's record count, keys, nesting and samples, with a summary."""
+    return report_json_table(spark, load(spark, data_dir, "json_files"), new_folder(spark, "json-report"))
+
+
+def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all usable files; the other files are quarantined."""
+    return split_json_files(spark, load(spark, data_dir, "json_files"), new_folder(spark, "json-records"))
+
+
+def json_path_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type at every key path of each file."""
+    return json_structure.path_types(load(spark, data_dir, "json_files"))
+
+
+def json_key_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: which keys are missing from some records, and which change type."""
+    return json_structure.key_issues(load(spark, data_dir, "json_files"))
+
+
+def json_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One schema for all records of each feed."""
+    return json_structure.merged_schema(load(spark, data_dir, "json_files"))

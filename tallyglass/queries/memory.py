@@ -1,0 +1,157 @@
+"""The data assistant's vector memory."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.functions.times import moment
+from tallyglass.jobs import memory as jobs
+from tallyglass.operators import memory
+from tallyglass.plans.scratch import new_folder
+from tallyglass.queries.sql_parts import REQUESTS, stripped
+from tallyglass.sources.tables import load
+from tallyglass.streaming.chat import save_memory_stream
+from tallyglass.streaming.runner import replay
+
+FIRST_SYNC_BEFORE = "2025-06-01"
+
+
+def _requests_and_memories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load(spark, data_dir, "chat_requests"), load(spark, data_dir, "memories")
+
+
+def memory_save(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The memories that the users' questions add to a copy of the store."""
+    requests, memories = _requests_and_memories(spark, data_dir)
+    store = new_folder(spark, "memories")
+    memories.write.parquet(store)
+    return jobs.save_memories(spark, requests, store)
+
+
+def stream_memory_save(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The memories that are added when the questions are streamed in the order in which they were logged."""
+    requests, memories = _requests_and_memories(spark, data_dir)
+    output = new_folder(spark, "memories")
+    inbox, store = f"{output}/inbox", f"{output}/store"
+    memories.write.parquet(store)
+    replay(requests, "logged_ts", inbox, partial(save_memory_stream, spark, inbox, store, f"{output}/checkpoint"))
+    return jobs.read_store(spark, store).where("request_id IS NOT NULL").drop("id")
+
+
+def memory_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each question, the five closest memories of its session that reach the minimum score."""
+    return memory.retrieve(*_requests_and_memories(spark, data_dir))
+
+
+def memory_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's five closest memories with both similarities, also below the minimum score."""
+    return memory.similarity_report(*_requests_and_memories(spark, data_dir))
+
+
+def memory_approx_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's approximate nearest memories in the whole store."""
+    return memory.approximate_neighbours(*_requests_and_memories(spark, data_dir))
+
+
+def chat_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The memory context that the supervisor would have seen for each question."""
+    return memory.prompt_context(*_requests_and_memories(spark, data_dir), load(spark, data_dir, "episodes"))
+
+
+def chat_memory_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each question recalls and whether it is saved, when all are replayed into an empty store."""
+    return jobs.rebuild_memories(spark, load(spark, data_dir, "chat_requests"), new_folder(spark, "memories"))
+
+
+def memory_index_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each memory's list in a new vector index, with the list's centre."""
+    return jobs.build_memory_index(spark, load(spark, data_dir, "memories"), new_folder(spark, "memory-index"))
+
+
+def memory_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relational copy of the store after an earlier and then a full synchronization."""
+    memories, stand_in = load(spark, data_dir, "memories"), new_folder(spark, "database")
+    jobs.sync_memories(spark, memories.where(F.col("ts") < moment(FIRST_SYNC_BEFORE)), stand_in)
+    return jobs.sync_memories(spark, memories, stand_in)
+
+
+_CANDIDATES = f"""{REQUESTS}, candidates AS (
+    SELECT * REPLACE (coalesce(user_id, 'anonymous') AS user_id, {stripped("message")} AS message)
+    FROM requests WHERE session_id <> '' AND message IS NOT NULL
+)"""
+_DISTANCES = f"""{REQUESTS}, distances AS (
+    SELECT request_id, m.id AS memory_id, m.message, m.ts < r.ts AS is_earlier,
+           r.embedding::DOUBLE[] AS a, m.embedding::DOUBLE[] AS b, list_distance(a, b) AS distance
+    FROM requests r JOIN memories m USING (session_id) WHERE session_id <> '' AND r.embedding IS NOT NULL
+)"""
+
+
+def _newly_saved(first_by: str) -> str:
+    return f"""
+WITH {_CANDIDATES}
+SELECT request_id, session_id, user_id, message, embedding, ts
+FROM candidates ANTI JOIN memories USING (session_id, user_id, message)
+QUALIFY row_number() OVER (PARTITION BY session_id, user_id, message ORDER BY {first_by}, request_id) = 1
+"""
+
+
+MEMORY_SAVE_SQL = f"""
+SELECT request_id, (SELECT coalesce(max(id), 0) FROM memories) + row_number() OVER (ORDER BY request_id) AS id,
+       session_id, user_id, message, embedding, ts
+FROM ({_newly_saved("ts")})
+"""
+
+STREAM_MEMORY_SAVE_SQL = _newly_saved("logged_ts")
+
+MEMORY_RETRIEVE_SQL = f"""
+WITH {_DISTANCES}
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY distance, memory_id)::INT AS place,
+       memory_id, message, distance
+FROM distances WHERE distance <= 0.25 QUALIFY place <= 5
+"""
+
+MEMORY_SIMILARITY_REPORT_SQL = f"""
+WITH {_DISTANCES}, ranked AS (
+    SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY distance NULLS LAST, memory_id)::INT AS place,
+           memory_id, coalesce(1 - distance, 0) AS similarity,
+           list_dot_product(a, b) / nullif(sqrt(list_dot_product(a, a) * list_dot_product(b, b)), 0) AS cosine,
+           similarity >= 0.75 AS retrieved
+    FROM distances QUALIFY place <= 5
+)
+SELECT *, (count(*) FILTER (retrieved) OVER (PARTITION BY request_id))::INT AS total_retrieved FROM ranked
+"""
+
+CHAT_CONTEXT_SQL = f"""
+WITH {_DISTANCES}, blocks AS (
+    SELECT request_id, array_to_string(list(message ORDER BY distance, memory_id)[:5], chr(10)) AS block
+    FROM distances WHERE is_earlier AND distance <= 0.25 GROUP BY request_id
+), traces AS (
+    SELECT request_id, array_to_string(list_reverse(
+               list(role || ': ' || coalesce(e.message, 'None') ORDER BY episode_id DESC)[:5]), chr(10)) AS trace
+    FROM requests r JOIN episodes e USING (session_id) WHERE e.ts < r.ts GROUP BY request_id
+)
+SELECT request_id, coalesce(nullif(block, ''), 'None') AS semantic_block, coalesce(trace, 'None') AS episodic_trace,
+       concat_ws(chr(10), '--- SEMANTIC MEMORY ---', replace(semantic_block, '{memory.TRACE_SLOT}', episodic_trace), '',
+                 '--- EPISODIC MEMORY ---', episodic_trace) AS context
+FROM requests LEFT JOIN blocks USING (request_id) LEFT JOIN traces USING (request_id) WHERE session_id <> ''
+"""
+
+CHAT_MEMORY_REPLAY_SQL = f"""
+WITH {_CANDIDATES}, turns AS (
+    SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY ts, request_id) AS turn,
+           row_number() OVER (PARTITION BY session_id, user_id, message ORDER BY ts, request_id) = 1 AS saved
+    FROM candidates
+), recalls AS (
+    SELECT request_id, list(memory_id ORDER BY distance, memory_id)[:5] AS recalled
+    FROM (SELECT r.request_id, m.request_id AS memory_id,
+                 list_distance(r.embedding::DOUBLE[], m.embedding::DOUBLE[]) AS distance
+          FROM turns r JOIN turns m USING (session_id) WHERE m.saved AND m.turn < r.turn)
+    WHERE distance <= 0.25 GROUP BY request_id
+)
+SELECT request_id, session_id, coalesce(recalled, []) AS recalled, saved FROM turns LEFT JOIN recalls USING (request_id)
+"""
+
+MEMORY_DATABASE_SYNC_SQL = "SELECT id, session_id, user_id, message, embedding, ts FROM memories"

@@ -1,0 +1,228 @@
+"""The crawled shop sites: their products, terms and warning signs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.functions.times import moment, month_of
+from tallyglass.jobs import merchants as jobs
+from tallyglass.operators import merchants, products
+from tallyglass.plans.scratch import new_folder
+from tallyglass.queries.sql_parts import AUTHS, stripped
+from tallyglass.sources.files import replace_json
+from tallyglass.sources.tables import load
+
+
+def scrape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each crawler answer, after all were delivered as JSON files and split into tables."""
+    output = new_folder(spark, "scrapes")
+    replace_json(load(spark, data_dir, "scrapes"), f"{output}/inbox")
+    return jobs.ingest_scrapes(spark, f"{output}/inbox", output)
+
+
+def product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct products of every accepted scrape, with their prices parsed."""
+    return products.distinct_products(load(spark, data_dir, "scrapes"))
+
+
+def product_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product catalog after the scrapes have been merged into it month by month."""
+    scrapes, catalog = load(spark, data_dir, "scrapes"), new_folder(spark, "catalog")
+    scraped = F.col("scraped_ts")
+    for (month,) in sorted(scrapes.select(month_of(scraped)).distinct().collect()):
+        in_month = (scraped >= moment(month)) & (scraped < moment(month) + F.expr("INTERVAL 1 MONTH"))
+        jobs.update_catalog(spark, scrapes.where(in_month), catalog, load=f"{month:%Y-%m}")
+    return jobs.read_catalog(spark, catalog)
+
+
+def vendor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's current range and prices across sites."""
+    return products.vendor_summary(load(spark, data_dir, "scrapes"))
+
+
+def below_market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers below half of what other shops ask for the same product."""
+    return products.below_market(load(spark, data_dir, "scrapes"))
+
+
+def merchant_payment_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways to pay that each site now accepts, and how common each is."""
+    return merchants.payment_modes(load(spark, data_dir, "scrapes"))
+
+
+def merchant_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last known contact page and social links of every site."""
+    return merchants.contacts(load(spark, data_dir, "scrapes"))
+
+
+def offer_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advertised deals, and the discount that each claims."""
+    return merchants.offer_discounts(load(spark, data_dir, "scrapes"))
+
+
+def merchant_risk_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six warning signs of a fraudulent merchant, for every site."""
+    return merchants.risk_signals(load(spark, data_dir, "scrapes"))
+
+
+def merchant_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Markdown report on every site: range, ways to pay, refund policy and contact."""
+    return jobs.report_sites(spark, load(spark, data_dir, "scrapes"), new_folder(spark, "site-reports"))
+
+
+def merchant_policy_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud by category and by whether the merchant showed a refund policy at the time."""
+    return merchants.policy_outcomes(load(spark, data_dir, "card_auths"), load(spark, data_dir, "scrapes"))
+
+
+_SCRAPES = """answers AS (SELECT DISTINCT ON (request_id) * FROM scrapes), accepted AS (
+    FROM answers WHERE status = 'completed' AND coalesce(error, '') = '' AND result IS NOT NULL
+), latest AS (
+    FROM accepted QUALIFY row_number() OVER (PARTITION BY website_url ORDER BY scraped_ts DESC, request_id DESC) = 1
+)"""
+_NO_POLICY = "'Default return and refund policy not found.'"
+_POLICY = f"coalesce(nullif({stripped('result.return_refund_policy')}, ''), {_NO_POLICY})"
+_NUMBER = r"[0-9](?:[0-9,]*[0-9])?(?:\.[0-9][0-9]?)?"
+_PRODUCTS = f"""{_SCRAPES}, listings AS (
+    SELECT request_id, website_url, scraped_ts, position, product.name, product.vendor, product.price AS price_raw
+    FROM (SELECT *, unnest(result.products) AS product, generate_subscripts(result.products, 1) AS position FROM accepted)
+    WHERE product IS NOT NULL
+), products AS (
+    SELECT request_id, name, vendor, price_raw, website_url, listings, if(price IS NULL, NULL, text[:3]) AS currency, price
+    FROM (
+        SELECT *, {stripped("price_raw")} AS text,
+               TRY_CAST(replace(regexp_extract(text, '^[A-Z]{{3}} ({_NUMBER})$', 1), ',', '') AS DECIMAL(18, 2)) AS price
+        FROM (SELECT request_id, name, vendor, price_raw, website_url, count(*)::INT AS listings FROM listings GROUP BY ALL)
+    )
+)"""
+_DEALS = rf"""{_SCRAPES}, lines AS (
+    SELECT request_id, unnest(parts) AS line, generate_subscripts(parts, 1)::INT AS line_no
+    FROM (SELECT request_id, string_split(page_text, chr(10)) AS parts FROM answers)
+), deals AS (
+    SELECT request_id, line_no,
+           TRY_CAST(replace(regexp_extract_all(found.before, '\$({_NUMBER})', 1)[-1], ',', '') AS DECIMAL(18, 2))
+               AS deal_price,
+           TRY_CAST(replace(found.original, ',', '') AS DECIMAL(18, 2)) AS original_price
+    FROM (SELECT *, regexp_extract(line, '(?i)^(.*?)Original Price: \$({_NUMBER})', ['before', 'original']) AS found
+          FROM lines)
+)"""
+
+
+def _distinct_texts(texts: str) -> str:
+    return f"list_sort(list_distinct(list_transform(coalesce({texts}, []), lambda x: nullif({stripped('x')}, ''))))"
+
+
+SCRAPE_INGEST_SQL = f"""
+WITH {_SCRAPES}, facts AS (
+    SELECT request_id, coalesce(list_count(result.products), 0)::INT AS product_count,
+           coalesce(list_count(result.payment_mode), 0)::INT AS payment_mode_count,
+           {_POLICY} AS policy, policy <> {_NO_POLICY} AS has_policy
+    FROM accepted
+)
+SELECT request_id, website_url,
+       CASE WHEN status <> 'completed' THEN 'not_completed' WHEN error <> '' THEN 'has_error'
+            WHEN result IS NULL THEN 'no_result' ELSE 'accepted' END AS outcome,
+       product_count, payment_mode_count, policy, has_policy
+FROM answers LEFT JOIN facts USING (request_id)
+"""
+
+PRODUCT_ROWS_SQL = f"WITH {_PRODUCTS} FROM products"
+
+PRODUCT_CATALOG_UPSERT_SQL = f"""
+WITH {_PRODUCTS}
+SELECT website_url, name, vendor, min(scraped_ts) AS first_seen, max(scraped_ts) AS last_seen,
+       first(price_raw ORDER BY scraped_ts DESC, request_id DESC, position) AS price_raw,
+       bool_or(request_id IN (SELECT request_id FROM latest)) AS listed
+FROM listings WHERE name IS NOT NULL GROUP BY ALL
+"""
+
+VENDOR_SUMMARY_SQL = f"""
+WITH {_PRODUCTS}
+SELECT vendor, currency, count(*) AS products, count(DISTINCT website_url) AS sites,
+       min(price) AS min_price, avg(price) AS avg_price, max(price) AS max_price
+FROM products SEMI JOIN latest USING (request_id) GROUP BY ALL
+"""
+
+BELOW_MARKET_PRICES_SQL = f"""
+WITH {_PRODUCTS}, offers AS (
+    SELECT website_url, name, vendor, currency, min(price) AS price FROM products SEMI JOIN latest USING (request_id)
+    WHERE name IS NOT NULL AND vendor IS NOT NULL AND price > 0 GROUP BY ALL
+)
+SELECT *, median((price * 100)::BIGINT) OVER product / 100 AS market_price, count(*) OVER product AS sites
+FROM offers WINDOW product AS (PARTITION BY name, vendor, currency) QUALIFY sites >= 3 AND price * 2 < market_price
+"""
+
+MERCHANT_PAYMENT_MODES_SQL = f"""
+WITH {_SCRAPES}, modes AS (
+    SELECT website_url, lower({stripped("unnest(result.payment_mode)")}) AS payment_mode,
+           generate_subscripts(result.payment_mode, 1) AS position
+    FROM latest
+)
+SELECT website_url, payment_mode, min(position)::INT AS place, count(*) OVER (PARTITION BY payment_mode) AS sites
+FROM modes WHERE payment_mode <> '' GROUP BY website_url, payment_mode
+"""
+
+MERCHANT_CONTACTS_SQL = f"""
+WITH {_SCRAPES}, channels AS (
+    SELECT *, unnest(['contact_page', 'facebook', 'instagram']) AS channel,
+           unnest([contact.contact_page, contact.social_media.facebook, contact.social_media.instagram]) AS text
+    FROM (SELECT *, result.contact_information AS contact FROM accepted)
+)
+SELECT website_url, channel, {stripped("text")} AS link, scraped_ts AS last_seen FROM channels WHERE link NOT IN ('', 'N/A')
+QUALIFY row_number() OVER (PARTITION BY website_url, channel ORDER BY scraped_ts DESC, request_id DESC) = 1
+"""
+
+OFFER_DISCOUNTS_SQL = f"""
+WITH {_DEALS}
+SELECT *, (original_price - deal_price) / nullif(original_price, 0) AS discount
+FROM deals WHERE deal_price IS NOT NULL AND original_price IS NOT NULL
+"""
+
+MERCHANT_RISK_SIGNALS_SQL = rf"""
+WITH {_DEALS}, pages AS (
+    SELECT website_url, lower(page_text) AS page, {_distinct_texts("result.payment_mode")} AS modes,
+           request_id IN (SELECT request_id FROM deals WHERE original_price > 0 AND deal_price * 5 <= original_price)
+               AS low_prices
+    FROM latest
+)
+SELECT website_url, NOT regexp_matches(page, '(^|[^\pL\pN_])verified($|[^\pL\pN_])') AS unverified_reviews,
+       low_prices,
+       NOT regexp_matches(page, 'address:[^\n]*[0-9]') AS vague_contact,
+       coalesce(list_bool_and(list_transform(modes, lambda m: regexp_matches(lower(m), 'crypto|transfer'))), false)
+           AS insecure_payment,
+       regexp_matches(page, 'hurry|act fast|limited-time|limited stock') AS urgency,
+       regexp_matches(page, 'no refunds|sales are final') AS no_refunds,
+       unverified_reviews::INT + low_prices::INT + vague_contact::INT + insecure_payment::INT + urgency::INT
+           + no_refunds::INT AS score
+FROM pages WHERE page IS NOT NULL
+"""
+
+MERCHANT_SITE_REPORT_SQL = f"""
+WITH {_SCRAPES}, facts AS (
+    SELECT website_url, request_id,
+           len({_distinct_texts("list_transform(result.products, lambda p: p.name)")})::INT AS products,
+           len({_distinct_texts("list_transform(result.products, lambda p: p.vendor)")})::INT AS vendor_count,
+           {_distinct_texts("result.payment_mode")} AS payment_modes,
+           nullif({stripped("result.return_refund_policy")}, '') AS refund_policy,
+           nullif({stripped("result.contact_information.contact_page")}, '') AS contact_page
+    FROM latest
+)
+SELECT *, if(request_id IS NULL, 'Error analyzing URL', concat_ws(repeat(chr(10), 2),
+           '# Merchant report: ' || website_url, 'From scrape ' || request_id || '.',
+           '## Range', products || ' products from ' || vendor_count || ' vendors.',
+           '## Ways to pay', if(payment_modes = [], 'None found.', array_to_string(payment_modes, ', ')),
+           '## Refund policy', coalesce(refund_policy, 'None found.'),
+           '## Contact', coalesce(contact_page, 'None found.'))) AS report
+FROM (SELECT DISTINCT website_url FROM scrapes WHERE {stripped("website_url")} <> '') LEFT JOIN facts USING (website_url)
+"""
+
+MERCHANT_POLICY_OUTCOMES_SQL = f"""
+WITH {_SCRAPES}, {AUTHS}, visits AS (
+    SELECT merchant_id, scraped_ts, if(max_by({_POLICY}, request_id) = {_NO_POLICY}, 'no_policy', 'has_policy') AS state
+    FROM accepted GROUP BY ALL
+)
+SELECT merchant_category, coalesce(state, 'not_scraped') AS site_state, count(*) AS auths,
+       count(DISTINCT a.merchant_id) AS merchants, count(is_fraud) AS labelled, avg(is_fraud::INT) AS fraud_rate
+FROM auths a ASOF LEFT JOIN visits v ON a.merchant_id = v.merchant_id AND a.auth_ts >= v.scraped_ts GROUP BY ALL
+"""

@@ -1,0 +1,45 @@
+"""Models of fraud, failed payments and churn, with June 2025 held out."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyglass.jobs import models
+from tallyglass.operators.forecast import failure_forecast
+from tallyglass.operators.insights import daily_failures
+from tallyglass.plans.scratch import materialize, new_folder
+from tallyglass.sources.tables import load
+
+VALIDATE_FROM = "2025-05-01"
+TEST_FROM, TEST_UNTIL = "2025-06-01", "2025-06-30"
+RULES_VERSION = "2025.06"
+
+
+def fraud_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable fraud rules with their confidence, from the leaves of a decision tree."""
+    registry = new_folder(spark, "fraud-rules")
+    return models.mine_fraud_rules(spark, load(spark, data_dir, "card_auths"), registry, RULES_VERSION, TEST_FROM)
+
+
+def fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A probability of fraud for every authorization after the training period."""
+    return models.train_fraud_model(spark, load(spark, data_dir, "card_auths"), new_folder(spark, "fraud-model"), TEST_FROM)
+
+
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A probability of leaving for every customer."""
+    return models.train_churn_model(spark, load(spark, data_dir, "risk_customers"), new_folder(spark, "churn-model"))
+
+
+def decline_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three models of failed payments, their quality, and which one was registered."""
+    registry = new_folder(spark, "decline-model")
+    return models.select_decline_model(spark, load(spark, data_dir, "card_auths"), registry, VALIDATE_FROM, TEST_FROM)
+
+
+def processor_failure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted and the actual failure rate of each processor type, for each held-out day."""
+    daily = materialize(daily_failures(load(spark, data_dir, "card_auths"), "processor_type"))
+    return failure_forecast(daily, "processor_type", date.fromisoformat(TEST_FROM), date.fromisoformat(TEST_UNTIL))

@@ -1,0 +1,38 @@
+"""Captured web pages and shop home pages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.operators import extraction, pages
+from tallyglass.sources.tables import load
+
+FULL_PROMPT = "List the products, the refund policy, the ways to pay and the contacts."
+_RESULT_COLUMNS = (
+    "result.products.name AS product_names",
+    "result.products.price AS product_prices",
+    "result.return_refund_policy AS refund_policy",
+    "result.payment_mode AS payment_modes",
+    "result.contact_information.contact_page",
+    "result.contact_information.social_media.*",
+)
+
+
+def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host, title, visible text, links and e-mail addresses of each captured page."""
+    return pages.page_fields(load(spark, data_dir, "pages"))
+
+
+def page_product_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products, refund policy, ways to pay and contacts that each captured page states."""
+    content = extraction.html_content(load(spark, data_dir, "pages"))
+    return extraction.extract(content, F.lit(FULL_PROMPT)).selectExpr("page_id", "url", *_RESULT_COLUMNS)
+
+
+def shop_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each crawl's own prompt asks for, read from the shop's home page."""
+    crawls = load(spark, data_dir, "scrapes").where("page_text IS NOT NULL")
+    home_pages = crawls.select("request_id", "website_url", "user_prompt", "page_text").distinct()
+    extracted = extraction.extract(extraction.markdown_content(home_pages, "page_text"), F.col("user_prompt"))
+    return extracted.selectExpr("request_id", "website_url", *_RESULT_COLUMNS)

@@ -1,0 +1,180 @@
+"""Profiles of the payment and customer tables."""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyglass.jobs.datasets import document_dataset, onboard_dataset
+from tallyglass.operators import associations, profile, sketches
+from tallyglass.operators.payments import each_once
+from tallyglass.plans.parallel import concurrently
+from tallyglass.plans.scratch import new_folder
+from tallyglass.queries.sql_parts import AUTHS, cells_of, columns_of
+from tallyglass.sources.schemas import AUTH_IDS, CUSTOMER_IDS, DIMENSIONS, MEASURES
+from tallyglass.sources.tables import load, table_path
+
+# The identifier columns of each dataset, its key first.
+DATASET_IDS = {"card_auths": AUTH_IDS, "risk_customers": CUSTOMER_IDS, "bureau_customers": CUSTOMER_IDS}
+CUSTOMER_TABLES = ("risk_customers", "bureau_customers")
+CATEGORICAL_COLUMNS = (*DIMENSIONS, "approval_status")
+
+
+def dataset_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry entries of the payment and customer tables, after each was stored, profiled and scored."""
+    library = new_folder(spark, "library")
+    entries = concurrently(spark, [
+        partial(onboard_dataset, spark, table_path(data_dir, name), name, ids[0], library, ids=ids)
+        for name, ids in DATASET_IDS.items()
+    ])
+    return reduce(DataFrame.unionByName, entries).drop("key_column", "location")
+
+
+def profile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sentence for each metric of each column of the two customer tables."""
+    library = new_folder(spark, "library")
+    documents = concurrently(spark, [
+        partial(document_dataset, spark, table_path(data_dir, name), name, library, ids=CUSTOMER_IDS)
+        for name in CUSTOMER_TABLES
+    ])
+    return reduce(DataFrame.unionByName, documents)
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key metrics of every column of the payment table."""
+    return profile.column_profile(load(spark, data_dir, "card_auths"), AUTH_IDS)
+
+
+def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of each payment measure, in 20 bins."""
+    return profile.histograms(load(spark, data_dir, "card_auths"), MEASURES)
+
+
+def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent values of every text column of the payment table."""
+    return profile.frequent_values(load(spark, data_dir, "card_auths"))
+
+
+def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every two numeric columns of the customer table."""
+    customers = load(spark, data_dir, "risk_customers")
+    return associations.correlations(customers, profile.measure_names(customers, CUSTOMER_IDS))
+
+
+def dimension_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly every two categorical columns of the payments, the outcome included, go together."""
+    auths = each_once(load(spark, data_dir, "card_auths"), *CATEGORICAL_COLUMNS)
+    return associations.categorical_associations(auths, CATEGORICAL_COLUMNS)
+
+
+def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct counts and quantiles of the payment table, by month and overall."""
+    return sketches.approximate_profile(load(spark, data_dir, "card_auths"), "auth_ts", MEASURES)
+
+
+def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchants with at least 0.5% of the payment rows, and about how many customers each has."""
+    merchants = sketches.heavy_hitters(load(spark, data_dir, "card_auths"), "merchant_id", "cust_xref_id")
+    return merchants.withColumnRenamed("reach_estimate", "customer_estimate")
+
+
+def _profile(table: str) -> str:
+    return f"""
+SELECT name AS column_name, type AS data_type, count(k0) AS row_count, count(k0) - count(value) AS nulls,
+       count(DISTINCT if(type = 'double' AND value = '-0.0', '0.0', value)) AS distinct_values,
+       min(x) AS min_value, max(x) AS max_value, avg(x) AS mean, stddev_samp(x) AS stddev,
+       min(text) AS min_text, max(text) AS max_text
+FROM (
+    SELECT *,
+           if(type SIMILAR TO 'bigint|double|decimal.*' AND name NOT IN {DATASET_IDS[table]}
+              AND isfinite(TRY_CAST(value AS DOUBLE)), TRY_CAST(value AS DOUBLE), NULL) AS x,
+           CASE WHEN type IN ('string', 'boolean', 'date') THEN value WHEN type = 'timestamp_ntz' THEN value[:19] END AS text
+    FROM {columns_of(table)} LEFT JOIN {cells_of(table, "1")} USING (name)
+)
+GROUP BY name, type
+"""
+
+
+def _score(table: str) -> str:
+    return f"""
+SELECT *, (completeness + key_uniqueness) / 2 AS score FROM (
+    SELECT '{table}' AS dataset, max(row_count) AS row_count, count(*)::INT AS column_count,
+           max(row_count) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows,
+           sum(nulls)::BIGINT AS null_cells, 1 - sum(nulls) / nullif(sum(row_count), 0) AS completeness,
+           (SELECT count(DISTINCT {DATASET_IDS[table][0]}) / nullif(count(*), 0) FROM {table}) AS key_uniqueness
+    FROM ({_profile(table)})
+)
+"""
+
+
+DATASET_ONBOARDING_SQL = "UNION ALL".join(map(_score, DATASET_IDS))
+
+# The documents without their wording.
+PROFILE_METRICS_SQL = "UNION ALL".join(
+    f"""
+SELECT '{table}' AS dataset, column_name, metric, value FROM (
+    SELECT column_name, unnest(['rows', 'nulls', 'distinct', 'min', 'max', 'mean', 'stddev']) AS metric,
+           unnest([row_count, nulls, distinct_values, min_value, max_value, mean, stddev]) AS value
+    FROM ({_profile(table)})
+) WHERE value IS NOT NULL
+"""
+    for table in CUSTOMER_TABLES
+)
+
+COLUMN_PROFILE_SQL = _profile("card_auths")
+
+COLUMN_HISTOGRAMS_SQL = f"""
+WITH numbers AS (
+    SELECT name, x, min(x) OVER (PARTITION BY name) AS lo, max(x) OVER (PARTITION BY name) AS hi
+    FROM (SELECT name, TRY_CAST(value AS DOUBLE) AS x FROM {cells_of("card_auths")} WHERE name IN {MEASURES})
+    WHERE isfinite(x)
+), bins AS (
+    SELECT *, unnest(generate_series(1, if(lo = hi, 1, 20)))::INT AS bin FROM (SELECT DISTINCT name, lo, hi FROM numbers)
+), placed AS (
+    SELECT name, x, if(lo = hi, 1, least(floor(20 * (x - lo) / (hi - lo)) + 1, 20)) AS bin FROM numbers
+)
+SELECT name AS column_name, bins.bin, lo + (bins.bin - 1) * (hi - lo) / 20 AS lower_edge,
+       lo + bins.bin * (hi - lo) / 20 AS upper_edge, count(x) AS row_count
+FROM bins LEFT JOIN placed USING (name, bin) GROUP BY ALL
+"""
+
+FREQUENT_VALUES_SQL = f"""
+SELECT name AS column_name, row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, value)::INT AS place, value,
+       count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY name) AS share
+FROM {cells_of("card_auths")} JOIN {columns_of("card_auths")} USING (name)
+WHERE type = 'string' AND value IS NOT NULL GROUP BY name, value QUALIFY place <= 10
+"""
+
+COLUMN_CORRELATIONS_SQL = f"""
+WITH names AS (
+    SELECT name FROM {columns_of("risk_customers")}
+    WHERE type SIMILAR TO 'bigint|double|decimal.*' AND name NOT IN {CUSTOMER_IDS}
+), numbers AS MATERIALIZED (
+    SELECT k0, name, TRY_CAST(value AS DOUBLE) AS x
+    FROM {cells_of("risk_customers", "row_number() OVER ()")} SEMI JOIN names USING (name) WHERE isfinite(x)
+), measured AS (
+    SELECT a.name AS column_a, b.name AS column_b, count(*) AS row_count,
+           if(min(a.x) < max(a.x) AND min(b.x) < max(b.x), corr(a.x, b.x), NULL) AS correlation
+    FROM numbers a JOIN numbers b ON a.k0 = b.k0 AND a.name < b.name GROUP BY ALL
+)
+SELECT a.name AS column_a, b.name AS column_b, coalesce(row_count, 0) AS row_count, correlation
+FROM names a JOIN names b ON a.name < b.name LEFT JOIN measured ON column_a = a.name AND column_b = b.name
+"""
+
+DIMENSION_ASSOCIATIONS_SQL = f"""
+WITH {AUTHS}, cells AS (FROM {cells_of("auths", "auth_id")} WHERE name IN {CATEGORICAL_COLUMNS}), margins AS (
+    SELECT name, value, count(*) AS n, count(*) OVER (PARTITION BY name) AS kinds, (SELECT count(*) FROM auths) AS total
+    FROM cells GROUP BY name, value
+), seen AS (
+    SELECT a.name AS name_a, a.value AS value_a, b.name AS name_b, b.value AS value_b, count(*) AS observed
+    FROM cells a JOIN cells b ON a.k0 = b.k0 AND a.name < b.name GROUP BY ALL
+)
+SELECT a.name AS column_a, b.name AS column_b, a.kinds AS values_a, b.kinds AS values_b,
+       sum(pow(coalesce(observed, 0) - a.n * b.n / a.total, 2) / (a.n * b.n / a.total)) AS chi_square,
+       sqrt(chi_square / nullif(a.total * (least(a.kinds, b.kinds) - 1), 0)) AS cramers_v
+FROM margins a JOIN margins b ON a.name < b.name
+LEFT JOIN seen ON name_a = a.name AND value_a IS NOT DISTINCT FROM a.value
+              AND name_b = b.name AND value_b IS NOT DISTINCT FROM b.value
+GROUP BY a.name, b.name, a.kinds, b.kinds, a.total
+"""

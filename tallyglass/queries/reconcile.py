@@ -1,0 +1,186 @@
+"""The customer table against its migrated copy."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyglass.jobs import reconcile as jobs
+from tallyglass.operators import reconcile, schema_match
+from tallyglass.plans.scratch import new_folder
+from tallyglass.queries.sql_parts import cells_of, columns_of, stripped
+from tallyglass.sources.schemas import CUSTOMER_IDS
+from tallyglass.sources.tables import load
+
+# The columns that the migrated copy holds as raw text, and what they should be.
+RAW_TEXT_TYPES = {
+    "employer_name": "string",
+    "income_amt": "decimal(12,2)",
+    "dependents_cnt": "int",
+    "opened_dt": "date",
+    "is_homeowner": "boolean",
+}
+
+
+def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load(spark, data_dir, "risk_customers"), load(spark, data_dir, "bureau_customers")
+
+
+def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, zeros, means and alert ratios per column and market, stored as tables."""
+    output = new_folder(spark, "reconcile")
+    return jobs.reconcile_tables(spark, *_tables(spark, data_dir), f"{output}/metrics", f"{output}/report")
+
+
+def reconcile_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert report as it is handed over in CSV, where empty counts raise no alert."""
+    return jobs.reconcile_to_csv(spark, *_tables(spark, data_dir), new_folder(spark, "reconcile"), "customers")
+
+
+def reconcile_by_column_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics of all columns of equal name, with rows paired by their account reference."""
+    result_table = f"{new_folder(spark, 'reconcile')}/metrics"
+    return jobs.reconcile_by_name(spark, *_tables(spark, data_dir), "account_ref", "bureau_ref", result_table)
+
+
+def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of both tables side by side, and which can be compared."""
+    return schema_match.schema_diff(*_tables(spark, data_dir))
+
+
+def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers that only one of the tables has."""
+    return reconcile.unmatched_keys(*_tables(spark, data_dir), jobs.CUSTOMER_KEY)
+
+
+def reconcile_value_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column and market: the matched rows whose value was lost, gained or changed."""
+    return reconcile.value_mismatches(*_tables(spark, data_dir), jobs.CUSTOMER_KEY, reconcile.market())
+
+
+def reconcile_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric column's whole distribution moved."""
+    return reconcile.distribution_drift(*_tables(spark, data_dir), exclude=CUSTOMER_IDS)
+
+
+def table_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copy's raw text columns in their proper types, with the values that were lost on the way."""
+    copy = load(spark, data_dir, "bureau_customers")
+    return jobs.clean_up_table(spark, copy, new_folder(spark, "cleanup"), RAW_TEXT_TYPES, keep=[jobs.CUSTOMER_KEY])
+
+
+_COLUMNS = f"""columns AS (
+    SELECT name, s.position AS src_position, t.position AS trg_position, s.type AS src_type, t.type AS trg_type,
+           if(regexp_matches(lower(name), 'amt|cnt|id|score|val'), 'NUMERIC', 'CATEGORICAL') AS class_by_name
+    FROM {columns_of("risk_customers")} s FULL JOIN {columns_of("bureau_customers")} t USING (name)
+)"""
+_PLAIN_NUMBER = "'(tiny|small|big)?int|float|double'"
+_ANY_NUMBER = "'(tiny|small|big)?int|float|double|decimal.*'"
+
+
+def _paired_cells(src_key: str, trg_key: str) -> str:
+    return f"""{_COLUMNS}, pairs AS (
+    SELECT name, k0 AS key, s.k1 AS segment, s.value AS src, t.value AS trg, src_type, trg_type, class_by_name
+    FROM {cells_of("risk_customers", src_key, "if(cust_mkt_cd = 'US', 'US', 'INTL')")} s
+    JOIN {cells_of("bureau_customers", trg_key)} t USING (name, k0) JOIN columns USING (name)
+)"""
+
+
+def _metrics(data_type: str, src_measured: str, trg_measured: str, condition: str) -> str:
+    return f"""
+SELECT name AS variable, {data_type} AS data_type, segment, count(*) AS tot_cnt,
+       count(src) AS src_count, count(trg) AS trg_count,
+       if({src_measured}, count(*) FILTER (TRY_CAST(src AS DOUBLE) = 0), NULL) AS src_zero_count,
+       if({trg_measured}, count(*) FILTER (TRY_CAST(trg AS DOUBLE) = 0), NULL) AS trg_zero_count,
+       if({src_measured}, avg(TRY_CAST(src AS DOUBLE)), NULL) AS src_mean,
+       if({trg_measured}, avg(TRY_CAST(trg AS DOUBLE)), NULL) AS trg_mean
+FROM pairs WHERE {condition} GROUP BY name, segment, src_type, trg_type, class_by_name
+"""
+
+
+def _alerts(empty_sum: str) -> str:
+    measured = f"src_type SIMILAR TO {_PLAIN_NUMBER}"
+    return f"""
+WITH {_paired_cells("cust_xref_id", "cust_xref_id")}
+SELECT *,
+       if(src_count + trg_count = 0, {empty_sum}, (src_count - trg_count) / (src_count + trg_count)) AS count_alert,
+       if(src_zero_count + trg_zero_count = 0, {empty_sum},
+          abs(src_zero_count - trg_zero_count) / (src_zero_count + trg_zero_count)) AS zero_alert,
+       abs(src_mean - trg_mean) / nullif(src_mean + trg_mean, 0) AS mean_alert
+FROM ({_metrics("src_type", measured, measured, "src_type = trg_type")})
+"""
+
+
+RECONCILE_REPORT_SQL = _alerts(empty_sum="NULL")
+
+RECONCILE_CSV_REPORT_SQL = _alerts(empty_sum="0")
+
+RECONCILE_BY_COLUMN_NAME_SQL = f"WITH {_paired_cells('account_ref', 'bureau_ref')}" + _metrics(
+    "class_by_name",
+    f"class_by_name = 'NUMERIC' AND src_type SIMILAR TO {_ANY_NUMBER}",
+    f"class_by_name = 'NUMERIC' AND trg_type SIMILAR TO {_ANY_NUMBER}",
+    "true",
+)
+
+SCHEMA_DIFF_SQL = f"""
+WITH {_COLUMNS}
+SELECT name AS column_name, src_position, trg_position, src_type, trg_type,
+       CASE WHEN src_type IS NULL THEN 'missing_in_src' WHEN trg_type IS NULL THEN 'missing_in_trg'
+            WHEN src_type <> trg_type THEN 'type_differs' ELSE 'comparable' END AS status,
+       if(src_type = trg_type, if(src_type SIMILAR TO {_PLAIN_NUMBER}, 'NUMERIC', 'CATEGORICAL'), NULL) AS class_by_type,
+       class_by_name
+FROM columns
+"""
+
+UNMATCHED_KEYS_SQL = """
+SELECT 'src_only' AS side, cust_xref_id, count(*) AS row_count
+FROM risk_customers ANTI JOIN bureau_customers USING (cust_xref_id) GROUP BY ALL
+UNION ALL
+SELECT 'trg_only', cust_xref_id, count(*)
+FROM bureau_customers ANTI JOIN risk_customers USING (cust_xref_id) GROUP BY ALL
+"""
+
+RECONCILE_VALUE_MISMATCHES_SQL = f"""
+WITH {_paired_cells("cust_xref_id", "cust_xref_id")}, compared AS (
+    SELECT *, if(src_type IN ('float', 'double'), TRY_CAST(src AS DOUBLE) IS DISTINCT FROM TRY_CAST(trg AS DOUBLE),
+                 src IS DISTINCT FROM trg) AS differs
+    FROM pairs WHERE src_type = trg_type AND name <> 'cust_xref_id'
+)
+SELECT name AS variable, segment, count(*) AS pairs,
+       count(*) FILTER (differs AND trg IS NULL) AS lost,
+       count(*) FILTER (differs AND src IS NULL) AS gained,
+       count(*) FILTER (differs AND src IS NOT NULL AND trg IS NOT NULL) AS changed,
+       min(key) FILTER (differs) AS example_key
+FROM compared GROUP BY ALL
+"""
+
+RECONCILE_DISTRIBUTION_DRIFT_SQL = f"""
+WITH {_COLUMNS}, numbers AS (
+    SELECT name, TRY_CAST(value AS DOUBLE) AS x, 1 AS s, 0 AS t FROM {cells_of("risk_customers")}
+    UNION ALL SELECT name, TRY_CAST(value AS DOUBLE), 0, 1 FROM {cells_of("bureau_customers")}
+), shares AS (
+    SELECT *, sum(s) OVER upto / nullif(sum(s) OVER whole, 0) - sum(t) OVER upto / nullif(sum(t) OVER whole, 0) AS gap
+    FROM numbers WHERE isfinite(x) WINDOW upto AS (PARTITION BY name ORDER BY x), whole AS (PARTITION BY name)
+)
+SELECT name AS variable, coalesce(sum(s), 0)::BIGINT AS src_count, coalesce(sum(t), 0)::BIGINT AS trg_count,
+       max(abs(gap)) AS max_gap
+FROM columns LEFT JOIN shares USING (name)
+WHERE src_type = trg_type AND src_type SIMILAR TO {_PLAIN_NUMBER} AND name NOT IN ('cust_xref_id', 'portfolio_id')
+GROUP BY name
+"""
+
+TABLE_CLEANUP_SQL = rf"""
+WITH stated AS (
+    SELECT cust_xref_id,
+           {", ".join(f"nullif(nullif({stripped(name)}, ''), 'N/A') AS raw_{name}" for name in RAW_TEXT_TYPES)}
+    FROM bureau_customers
+)
+SELECT cust_xref_id, raw_employer_name AS employer_name,
+       if(raw_income_amt SIMILAR TO '-?[0-9]+(\.[0-9]+)?', TRY_CAST(raw_income_amt AS DECIMAL(12, 2)), NULL) AS income_amt,
+       if(raw_dependents_cnt SIMILAR TO '-?[0-9]+', TRY_CAST(raw_dependents_cnt AS INT), NULL) AS dependents_cnt,
+       if(raw_opened_dt SIMILAR TO '\d{{4}}-\d\d-\d\d', TRY_CAST(raw_opened_dt AS DATE), NULL) AS opened_dt,
+       CASE lower(raw_is_homeowner) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_homeowner,
+       list_filter([
+           {", ".join(f"if(raw_{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in sorted(RAW_TEXT_TYPES))}
+       ], lambda name: name IS NOT NULL) AS lost_columns
+FROM stated
+"""

@@ -1,0 +1,45 @@
+"""The submitted segment definitions, and the customers that they select."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyglass.jobs.segments import translate_segments
+from tallyglass.operators import segment_rules, segments
+from tallyglass.plans.scratch import new_folder
+from tallyglass.sources.tables import load
+
+
+def _segments_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    customers = load(spark, data_dir, "risk_customers")
+    return segments.usable_segments(load(spark, data_dir, "segment_requests"), customers), customers
+
+
+def segment_translation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's segments as nested JSON that people can read."""
+    return translate_segments(spark, load(spark, data_dir, "segment_requests"), new_folder(spark, "readable-segments"))
+
+
+def segment_rule_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rule trees as one table of nodes, with malformed ones marked."""
+    return segment_rules.rule_nodes(load(spark, data_dir, "segment_requests"))
+
+
+def segment_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who belongs to each segment."""
+    return segments.members(*_segments_and_customers(spark, data_dir))
+
+
+def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers each segment has, and which share of its portfolio."""
+    return segments.sizes(*_segments_and_customers(spark, data_dir))
+
+
+def segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments of a portfolio that select the same customers, and by how much."""
+    return segments.overlaps(*_segments_and_customers(spark, data_dir))
+
+
+def segment_approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the payments of each segment's members fare."""
+    return segments.approval_rates(*_segments_and_customers(spark, data_dir), load(spark, data_dir, "card_auths"))

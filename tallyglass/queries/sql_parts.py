@@ -1,0 +1,46 @@
+"""Pieces that the SQL statements of several queries share."""
+
+from __future__ import annotations
+
+SPACE = r"\t-\r\x85\p{Z}"
+AUTHS = "auths AS (SELECT DISTINCT * FROM card_auths)"
+DECIDED = """decided AS (
+    SELECT DISTINCT *, (approval_status = 'approved')::INT AS ok FROM card_auths WHERE approval_status IS NOT NULL
+)"""
+REQUESTS = "requests AS (SELECT DISTINCT ON (request_id) * FROM chat_requests)"
+
+
+def stripped(text: str) -> str:
+    """SQL for a text without Unicode white space at its ends."""
+    return f"regexp_replace({text}, '^[{SPACE}]+|[{SPACE}]+$', '', 'g')"
+
+
+def columns_of(table: str) -> str:
+    """SQL for a table's columns: ``name``, ``position`` and ``type`` as Spark names it."""
+    return f"""(
+    SELECT column_name AS name, ordinal_position::INT AS position,
+           CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                          WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS type
+    FROM information_schema.columns WHERE table_name = '{table}'
+)"""
+
+
+def cells_of(table: str, *keep: str) -> str:
+    """SQL for a table's cells: ``name`` and ``value`` as text, with the expressions ``keep`` as k0, k1 and so on."""
+    kept = "".join(f"{expression} AS k{no}, " for no, expression in enumerate(keep))
+    return f"""(
+    FROM (SELECT {kept}COLUMNS(*)::VARCHAR FROM {table})
+    UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(lambda c: c NOT SIMILAR TO 'k[0-9]')))
+)"""
+
+
+def sessions_of(rows: str, key: str) -> str:
+    """SQL for the sessions in a table of requests, cut after more than 30 idle minutes."""
+    return f"""
+SELECT {key}, min(ts) AS started, max(ts) AS last_activity, count(*) AS requests
+FROM (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY {key} ORDER BY ts) AS session
+    FROM (SELECT *, ts > lag(ts) OVER (PARTITION BY {key} ORDER BY ts) + INTERVAL 30 MINUTE AS opens FROM {rows})
+)
+GROUP BY {key}, session
+"""

@@ -1,0 +1,71 @@
+"""The topic of authorization events: filling it, draining it and applying it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyglass.plans.scratch import new_folder
+from tallyglass.queries.sql_parts import AUTHS
+from tallyglass.sources.schemas import TOPIC_RECORDS
+from tallyglass.sources.streams import topic_folder
+from tallyglass.sources.tables import read_or_empty, table_path
+from tallyglass.streaming.payments import auth_states, track_auth_states
+from tallyglass.streaming.topics import consume_topic, publish_auths, received_records
+
+AUTH_TOPIC = "auth-events"
+CONSUMER_GROUP = "warehouse"
+
+
+def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the topic holds after every authorization row has been published to it."""
+    output = new_folder(spark, "publish")
+    broker, source = f"{output}/broker", table_path(data_dir, "card_auths")
+    publish_auths(spark, source, broker, AUTH_TOPIC, f"{output}/checkpoint").awaitTermination()
+    return read_or_empty(spark, topic_folder(broker, AUTH_TOPIC), TOPIC_RECORDS).select("topic", "msg_key", "msg_value")
+
+
+def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's records as a consumer group has received them, each once."""
+    output = new_folder(spark, "consume")
+    consume_topic(spark, table_path(data_dir, "topic_records"), AUTH_TOPIC, CONSUMER_GROUP, output).awaitTermination()
+    return received_records(spark, AUTH_TOPIC, CONSUMER_GROUP, output)
+
+
+def stream_auth_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each authorization's state after all the topic's valid status changes."""
+    output = new_folder(spark, "auth-states")
+    auths, broker = table_path(data_dir, "card_auths"), table_path(data_dir, "topic_records")
+    track_auth_states(spark, auths, broker, AUTH_TOPIC, output).awaitTermination()
+    return auth_states(spark, output)
+
+
+TOPIC_PUBLISH_SQL = """
+SELECT 'auth-events' AS topic, NULL::VARCHAR AS msg_key,
+       printf('{"auth_id":%d,"event_ts":"%s","merchant_id":%d,"processor":%s,"approval_status":%s,"amount":%s}',
+              auth_id, strftime(auth_ts, '%Y-%m-%dT%H:%M:%S'), merchant_id,
+              coalesce(to_json(processor)::VARCHAR, 'null'), coalesce(to_json(approval_status)::VARCHAR, 'null'),
+              coalesce(amount::VARCHAR, 'null')) AS msg_value
+FROM card_auths
+"""
+
+TOPIC_CONSUME_SQL = """
+SELECT DISTINCT partition_id, log_offset, log_ts, msg_key, msg_value FROM topic_records WHERE topic = 'auth-events'
+"""
+
+STREAM_AUTH_UPSERT_SQL = rf"""
+WITH {AUTHS}, messages AS (
+    SELECT *, if(json_valid(msg_value), msg_value, NULL)::JSON AS body FROM topic_records WHERE topic = 'auth-events'
+), versions AS (
+    SELECT auth_id, approval_status, auth_ts AS status_ts, 'table' AS origin FROM auths
+    UNION ALL BY NAME
+    SELECT TRY_CAST(body ->> 'auth_id' AS BIGINT) AS auth_id, body ->> 'approval_status' AS approval_status,
+           try_strptime(body ->> 'event_ts', '%Y-%m-%dT%H:%M:%S') AS status_ts, 'topic' AS origin,
+           log_ts, partition_id, log_offset
+    FROM messages
+    WHERE json_type(body, 'auth_id') IN ('BIGINT', 'UBIGINT') AND json_type(body, 'approval_status') = 'VARCHAR'
+      AND regexp_full_match(body ->> 'event_ts', '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d')
+)
+SELECT auth_id, approval_status, status_ts, origin FROM versions WHERE auth_id IS NOT NULL AND status_ts IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY auth_id ORDER BY status_ts DESC, origin DESC, log_ts DESC, partition_id DESC, log_offset DESC) = 1
+"""

@@ -1,0 +1,79 @@
+"""Captions and subtitles for the recognised speech."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyglass.jobs.subtitles import write_subtitles, write_transcript_windows
+from tallyglass.operators import transcripts
+from tallyglass.plans.scratch import new_folder
+from tallyglass.queries.sql_parts import SPACE
+from tallyglass.sources.tables import load
+
+
+def transcript_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recognised words in fixed five-second windows."""
+    return write_transcript_windows(spark, load(spark, data_dir, "transcript_segments"), new_folder(spark, "transcripts"))
+
+
+def caption_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments as short, evenly timed captions."""
+    return transcripts.split_captions(transcripts.spoken_segments(load(spark, data_dir, "transcript_segments")))
+
+
+def caption_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each caption with its previous and next line."""
+    segments = load(spark, data_dir, "transcript_segments")
+    captions = transcripts.split_captions(transcripts.spoken_segments(segments))
+    return transcripts.caption_context(captions, transcripts.caption_order(segments))
+
+
+def subtitle_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recording's SRT subtitles, which are also written as files."""
+    return write_subtitles(spark, load(spark, data_dir, "transcript_segments"), new_folder(spark, "subtitles"))
+
+
+_SEGMENTS = "segments AS (SELECT DISTINCT ON (rec_id, seq) * FROM transcript_segments)"
+
+TRANSCRIPT_WINDOWS_SQL = f"""
+WITH {_SEGMENTS}, heard AS (
+    SELECT rec_id, seq, duration_s, unnest(words, recursive := true), generate_subscripts(words, 1) AS position
+    FROM segments
+)
+SELECT rec_id, start_s, start_s + 5 AS end_s,
+       string_agg(word, ' ' ORDER BY t, seq, position) AS text, count(*)::INT AS word_count
+FROM (SELECT *, (floor(t / 5) * 5)::BIGINT AS start_s FROM heard)
+WHERE word <> '' AND start_s < floor(duration_s) GROUP BY 1, 2, 3
+"""
+
+CAPTION_SPLIT_SQL = f"""
+WITH {_SEGMENTS}, measured AS (
+    SELECT *, regexp_extract_all(text, '[^{SPACE}]+') AS tokens, (len(tokens) + 4) // 5 AS n,
+           len(tokens) > 7 AND end_s - start_s > 3 AS is_long, (end_s - start_s) / n AS d
+    FROM segments WHERE text <> ''
+)
+SELECT rec_id, seq, 0 AS chunk_no, start_s, end_s, text FROM measured WHERE NOT is_long
+UNION ALL
+SELECT rec_id, seq, i::INT, start_s + i * d, start_s + (i + 1) * d, array_to_string(tokens[i * 5 + 1:i * 5 + 5], ' ')
+FROM (SELECT *, unnest(range(n)) AS i FROM measured WHERE is_long)
+"""
+
+CAPTION_CONTEXT_SQL = f"""
+SELECT rec_id, row_number() OVER cues AS cue_no,
+       concat('Previous: ' || lag(text) OVER cues || chr(10), 'Current: ' || text || chr(10),
+              'Next: ' || lead(text) OVER cues || chr(10)) AS context
+FROM ({CAPTION_SPLIT_SQL}) WINDOW cues AS (PARTITION BY rec_id ORDER BY seq, chunk_no)
+"""
+
+SUBTITLE_FILES_SQL = f"""
+WITH cues AS (
+    SELECT rec_id, text, row_number() OVER (PARTITION BY rec_id ORDER BY seq, chunk_no) AS cue_no,
+           list_transform([start_s, end_s], lambda t: printf(
+               '%02d:%02d:%02d,%03d', floor(t)::BIGINT // 3600, floor(t)::BIGINT // 60 % 60, floor(t)::BIGINT % 60,
+               floor((t - floor(t)) * 1000)::INT)) AS times
+    FROM ({CAPTION_SPLIT_SQL})
+)
+SELECT rec_id, count(*) AS cues,
+       string_agg(concat_ws(chr(10), cue_no, times[1] || ' --> ' || times[2], text, '', ''), '' ORDER BY cue_no) AS srt
+FROM cues GROUP BY rec_id
+"""

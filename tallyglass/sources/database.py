@@ -1,0 +1,109 @@
+"""A keyed table in PostgreSQL, reached over JDBC. The JDBC jar must be on Spark's class path."""
+
+from __future__ import annotations
+
+import os
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+URL_VARIABLE = "TALLYGLASS_JDBC_URL"
+USER_VARIABLE = "TALLYGLASS_JDBC_USER"
+PASSWORD_VARIABLE = "TALLYGLASS_JDBC_PASSWORD"
+
+_COLUMN_TYPES = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE PRECISION",
+    "boolean": "BOOLEAN",
+    "string": "TEXT",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+    "array<float>": "REAL[]",
+}
+
+
+def _identifier(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+@dataclass(frozen=True)
+class Database:
+    """One database. At most ``connections`` tasks use it at a time."""
+
+    spark: SparkSession
+    url: str = field(repr=False)
+    user: str = field(repr=False)
+    password: str = field(repr=False)
+    connections: int = 16
+
+    @classmethod
+    def from_environment(cls, spark: SparkSession) -> Database | None:
+        """The database that the environment names, if any. Credentials are never taken from elsewhere."""
+        if not os.environ.get(URL_VARIABLE):
+            return None
+        return cls(spark, *(os.environ.get(name, "") for name in (URL_VARIABLE, USER_VARIABLE, PASSWORD_VARIABLE)))
+
+    def execute(self, statement: str) -> None:
+        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, self.user, self.password)
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        rows.write.format("jdbc").options(**self._options(table)).mode("append").save()
+
+    def read(self, table: str, key: str) -> DataFrame:
+        """The table, fetched in parallel by ranges of an integer key."""
+        reader = self.spark.read.format("jdbc").option("preferTimestampNTZ", True)
+        span = f"(SELECT coalesce(min({key}), 0) AS low, coalesce(max({key}), 0) AS high FROM {table}) AS span"
+        low, high = reader.options(**self._options(span)).load().first()
+        return reader.options(**self._options(table), partitionColumn=key, lowerBound=low, upperBound=high).load()
+
+    def _options(self, table: str) -> dict:
+        return {"url": self.url, "user": self.user, "password": self.password, "dbtable": table, "numPartitions": self.connections}
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table with an integer primary key. It is used like a ``MergedTable``."""
+
+    database: Database
+    name: str
+    schema: str
+    key: str
+    required: Sequence[str] = ()
+
+    def merge(self, rows: DataFrame) -> None:
+        """Insert or replace rows by key, creating the table if it is missing.
+
+        Executors fill a staging table, and one statement then applies it. Readers see all of the
+        load or none of it, and rows that a repeated task wrote twice count once.
+        """
+        table, key = _identifier(self.name), _identifier(self.key)
+        staging = _identifier(f"load_{uuid.uuid4().hex}")
+        fields = T.StructType.fromDDL(self.schema)
+        names = ", ".join(map(_identifier, fields.names))
+        definitions = ", ".join(
+            f"{_identifier(f.name)} {_COLUMN_TYPES[f.dataType.simpleString()]}{' NOT NULL' * (f.name in self.required)}"
+            for f in fields
+        )
+        updates = ", ".join(f"{name} = excluded.{name}" for name in map(_identifier, fields.names) if name != key)
+
+        self.database.execute(f"CREATE TABLE IF NOT EXISTS {table} ({definitions}, PRIMARY KEY ({key}))")
+        self.database.execute(f"CREATE TABLE {staging} ({definitions})")
+        try:
+            self.database.append(rows.select(*fields.names), staging)
+            self.database.execute(
+                f"INSERT INTO {table} ({names}) SELECT DISTINCT ON ({key}) {names} FROM {staging} "
+                f"ON CONFLICT ({key}) DO UPDATE SET {updates}"
+            )
+        finally:
+            self.database.execute(f"DROP TABLE {staging}")
+
+    def read(self) -> DataFrame:
+        return self.database.read(_identifier(self.name), _identifier(self.key)).to(T.StructType.fromDDL(self.schema))

@@ -1,0 +1,47 @@
+"""Text formats that are exchanged with people and other systems: CSV, JSON and whole files."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+# The default format keeps only milliseconds.
+JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def replace_csv(df: DataFrame, path: str) -> DataFrame:
+    """Replace the folder ``path`` with CSV that has a header, and return the rows as they read back."""
+    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**_CSV_OPTIONS).csv(path)
+
+
+def replace_json(df: DataFrame, path: str) -> DataFrame:
+    """Replace the folder ``path`` with JSON lines, and return the rows as they read back."""
+    df.write.mode("overwrite").options(**JSON_WRITE_OPTIONS).json(path)
+    return df.sparkSession.read.schema(df.schema).json(path)
+
+
+def replace_text_files(df: DataFrame, path: str, key: str, line: Column, order: Sequence[str] = ()) -> None:
+    """Write one UTF-8 file per key, in ``path/key=.../``, from its lines in the given order.
+
+    The lines are sorted, on disk if need be, and streamed into the file; no file is built in memory.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    lines = df.select(key, *order, line.alias("line")).repartition(cores, key).sortWithinPartitions(key, *order)
+    writer = lines.select(key, "line").write.mode("overwrite").partitionBy(key)
+    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(path)
+
+
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file under ``folder``: its ``path`` and its ``body``, which is null unless it is UTF-8."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select("path", F.try_validate_utf8(F.col("content").cast("string")).alias("body"))

@@ -1,0 +1,114 @@
+"""A Parquet table that takes merges safely, for clusters without a transactional table format.
+
+Every merge writes one new folder, which counts only once Spark has marked it
+complete. Nothing is changed in place, so a job that stops at any point leaves
+the table as it was before or after the merge. There may be one writer at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.plans.ranking import first_per_key
+from tallyglass.sources import folders
+from tallyglass.sources.tables import empty_table, folder_name
+
+VERSION = "_version"
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_MAX_PENDING_FOLDERS = 32
+_MAX_PENDING_SHARE = 0.25
+
+
+class _Folder(NamedTuple):
+    path: str
+    version: int
+    kind: str
+    load: str
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table whose content is ``combine`` applied to all the rows ever merged into it.
+
+    ``combine`` must give the same result when parts of its input have been combined already. Its
+    input has the extra column ``_version``, which is greater for rows that were merged later.
+
+    A merge rewrites a table of under ``rewrite_below_bytes``. A larger one only gets the load's
+    own rows, which readers combine with the last snapshot until enough have gathered to be worth
+    a rewrite. A small load into a huge table therefore costs only its own size.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    combine: Callable[[DataFrame], DataFrame]
+    rewrite_below_bytes: int = 256 << 20
+
+    @classmethod
+    def keyed_by(cls, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> MergedTable:
+        """A table in which a merged row replaces the stored row of the same key."""
+        return cls(spark, path, schema, lambda rows: first_per_key(rows, key, [F.desc(VERSION)]))
+
+    def read(self) -> DataFrame:
+        """The current content."""
+        current = self._current(self._complete())
+        if not current:
+            return empty_table(self.spark, self.schema)
+        rows = reduce(DataFrame.unionByName, map(self._rows, current))
+        return (rows if len(current) == 1 else self.combine(rows)).drop(VERSION)
+
+    def has_load(self, load: str) -> bool:
+        return any(folder.load == folder_name(load) for folder in self._complete())
+
+    def merge(self, rows: DataFrame, load: str | None = None) -> None:
+        """Merge ``rows``, unless a load of that name has been merged before."""
+        if load is not None and self.has_load(load):
+            return
+        current = self._current(self._complete())
+        version = 1 + max((folder.version for folder in self._folders()), default=0)
+        declared = empty_table(self.spark, self.schema)
+        rows = declared.unionByName(rows).withColumn(VERSION, F.lit(version))
+        kind = _SNAPSHOT if self._worth_rewriting(current) else _CHANGES
+        if kind == _SNAPSHOT:
+            rows = reduce(DataFrame.unionByName, map(self._rows, current), rows)
+        name = f"{version:010d}-{kind}-{folder_name(load) if load else ''}"
+        writer = self.combine(rows).select(*declared.columns).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
+
+    def superseded(self) -> list[str]:
+        """Folders whose Parquet files no new reader needs. Their ``_SUCCESS`` marks record the loads."""
+        complete = self._complete()
+        current = self._current(complete)
+        return [folder.path for folder in complete if folder not in current]
+
+    def _folders(self, holding: str = "") -> list[_Folder]:
+        found = []
+        for match in folders.glob(self.spark, f"{self.path}/[0-9]*-*-*{holding}"):
+            path = match.removesuffix(holding)
+            version, kind, load = path.rsplit("/", 1)[1].split("-", 2)
+            found.append(_Folder(path, int(version), kind, load))
+        return found
+
+    def _complete(self) -> list[_Folder]:
+        return self._folders("/_SUCCESS")
+
+    @staticmethod
+    def _current(complete: list[_Folder]) -> list[_Folder]:
+        """The newest snapshot and the changes after it."""
+        newest = max((folder.version for folder in complete if folder.kind == _SNAPSHOT), default=0)
+        return [folder for folder in complete if folder.version >= newest]
+
+    def _rows(self, folder: _Folder) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder.path).withColumn(VERSION, F.lit(folder.version))
+
+    def _worth_rewriting(self, current: list[_Folder]) -> bool:
+        if not current or len(current) > _MAX_PENDING_FOLDERS:
+            return True
+        snapshot, *pending = (folders.size_in_bytes(self.spark, folder.path) for folder in current)
+        return snapshot < self.rewrite_below_bytes or sum(pending) > _MAX_PENDING_SHARE * snapshot

@@ -1,0 +1,52 @@
+"""Versioned storage for fitted models."""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyglass.sources import folders
+from tallyglass.sources.tables import folder_name
+
+_CARD = "card.json"
+
+
+@dataclass(frozen=True)
+class ModelRegistry:
+    """The versions of one model. A version exists once its card, which is written last, does."""
+
+    spark: SparkSession
+    path: str
+
+    def versions(self) -> list[str]:
+        cards = folders.glob(self.spark, f"{self.path}/*/{_CARD}")
+        return [unquote(card.split("/")[-2]) for card in cards]
+
+    def next_version(self) -> str:
+        numbers = [int(version[1:]) for version in self.versions() if version[0] == "v" and version[1:].isdigit()]
+        return f"v{max(numbers, default=0) + 1:04d}"
+
+    def folder(self, version: str) -> str:
+        return f"{self.path}/{folder_name(version)}"
+
+    def stage(self, model: PipelineModel, version: str) -> PipelineModel:
+        """Save a model that is not registered yet, and return it as it loads back."""
+        if version in self.versions():
+            raise ValueError(f"model version {version} is already registered")
+        model.write().overwrite().save(f"{self.folder(version)}/model")
+        return self.load(version)
+
+    def register(self, version: str, **facts: object) -> None:
+        """Complete a staged version with its settings and quality."""
+        folders.write_text(self.spark, f"{self.folder(version)}/{_CARD}", json.dumps({"version": version, **facts}, default=str))
+
+    def load(self, version: str) -> PipelineModel:
+        return PipelineModel.load(f"{self.folder(version)}/model")
+
+    def cards(self) -> DataFrame:
+        """One row for each registered version."""
+        return self.spark.read.json([f"{self.folder(version)}/{_CARD}" for version in self.versions()])

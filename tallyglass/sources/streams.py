@@ -1,0 +1,76 @@
+"""Streams of table files and of message topics.
+
+A *broker* is ``kafka://host:port``, which needs Spark's Kafka connector, or a
+path to Parquet files of topic records, which stands in for one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tallyglass.sources import folders
+from tallyglass.sources.schemas import TOPIC_RECORDS
+from tallyglass.sources.tables import folder_name
+
+KAFKA = "kafka://"
+BATCH_BYTES_SETTING = "spark.tallyglass.batchBytes"
+DEFAULT_BATCH_BYTES = 64 << 30
+
+
+def read_file_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files at ``path``, present and future, oldest first, in batches of bounded size."""
+    if folders.is_file(spark, path):
+        # A stream cannot start from a single file, but it can from a pattern that matches only that file.
+        parent, name = path.rsplit("/", 1)
+        path = f"{parent}/{{{name}}}"
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def topic_folder(broker: str, topic: str) -> str:
+    """Where a folder that stands in for a broker receives a topic's records."""
+    return f"{broker}/{folder_name(topic)}"
+
+
+def read_topic(spark: SparkSession, broker: str, topic: str) -> DataFrame:
+    """One topic's records with string keys and values, from the earliest unless a checkpoint says otherwise."""
+    if broker.startswith(KAFKA):
+        options = {"kafka.bootstrap.servers": broker.removeprefix(KAFKA), "subscribe": topic, "startingOffsets": "earliest"}
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+    own_folder = topic_folder(broker, topic)
+    path = own_folder if folders.exists(spark, own_folder) else broker
+    return read_file_stream(spark, path, TOPIC_RECORDS).where(F.col("topic") == topic)
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """The connector's columns as topic records."""
+    return records.selectExpr(
+        "CAST(partition AS BIGINT) AS partition_id",
+        "offset AS log_offset",
+        "topic",
+        "convert_timezone('UTC', CAST(timestamp AS TIMESTAMP_NTZ)) AS log_ts",
+        "CAST(key AS STRING) AS msg_key",
+        "CAST(value AS STRING) AS msg_value",
+    )
+
+
+def topic_writer(messages: DataFrame, broker: str, topic: str) -> DataStreamWriter:
+    """A writer of the file stream's column ``msg_value`` as keyless records.
+
+    A folder takes each message exactly once, from one publisher; every source file is a partition
+    there. Kafka may take the last batch again after a crash.
+    """
+    if broker.startswith(KAFKA):
+        options = {"kafka.bootstrap.servers": broker.removeprefix(KAFKA), "topic": topic}
+        return messages.select(F.col("msg_value").alias("value")).writeStream.format("kafka").options(**options)
+    records = messages.select(
+        F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1).alias("partition_id"),
+        F.col("_metadata.row_index").alias("log_offset"),
+        F.lit(topic).alias("topic"),
+        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("log_ts"),
+        F.lit(None).cast("string").alias("msg_key"),
+        "msg_value",
+    )
+    return records.writeStream.format("parquet").option("path", topic_folder(broker, topic))

@@ -1,0 +1,112 @@
+"""Reading, replacing and appending to tables.
+
+A *location* is a Parquet path when it contains a slash, and otherwise the name
+of a table in the session's catalog.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from tallyglass.sources import folders
+
+Source = DataFrame | str
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the standard table ``name``."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the standard tables of a data folder."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_table(spark: SparkSession, source: Source) -> DataFrame:
+    """The table at a location, with the schema that it has now; a DataFrame is passed through."""
+    if isinstance(source, DataFrame):
+        return source
+    return spark.read.parquet(source) if "/" in source else spark.table(source)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A handful of rows, such as facts about a schema, as a table whose size the optimizer knows."""
+    declared = T.StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def empty_table(spark: SparkSession, schema: str | T.StructType) -> DataFrame:
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in declared]).limit(0)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The Parquet table at ``path`` with a declared schema; no rows if it has not been written yet."""
+    return spark.read.schema(schema).parquet(path) if folders.exists(spark, path) else empty_table(spark, schema)
+
+
+def replace_table(df: DataFrame, location: str) -> DataFrame:
+    """Make ``df`` the whole content and schema of a table, and return the stored rows."""
+    spark = df.sparkSession
+    if "/" in location:
+        df.write.mode("overwrite").parquet(location)
+        return spark.read.schema(df.schema).parquet(location)
+    df.write.mode("overwrite").saveAsTable(location)
+    return spark.table(location)
+
+
+def replace_dataset_rows(df: DataFrame, path: str, dataset: str) -> DataFrame:
+    """Replace one dataset's partition of a table that many datasets share, and return its rows."""
+    return replace_table(df.drop("dataset"), f"{path}/dataset={folder_name(dataset)}")
+
+
+def folder_name(name: str) -> str:
+    """``name`` as a single path segment, escaped the way Spark reads partition values."""
+    if not name.strip("."):
+        raise ValueError(f"{name!r} cannot be used as a name")
+    return "".join(quote(letter, safe="") if letter.isascii() else letter for letter in name)
+
+
+def not_yet_stored(rows: DataFrame, path: str, key: Sequence[str], near: str | None = None) -> DataFrame:
+    """The rows whose non-null ``key`` is not in the table at ``path``.
+
+    ``near`` names a non-null column that is equal in rows of equal key and that files are roughly
+    sorted by, such as a time. Only stored files that overlap the new rows in it are then read.
+    """
+    spark = rows.sparkSession
+    if not folders.exists(spark, path):
+        return rows
+    stored = spark.read.schema(rows.schema).parquet(path)
+    if near:
+        bounds = rows.agg(F.min(near).cast("string"), F.max(near).cast("string")).first()
+        low, high = (F.lit(bound).cast(rows.schema[near].dataType) for bound in bounds)
+        stored = stored.where(F.col(near).between(low, high))
+    return rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
+
+
+def append_new(rows: DataFrame, path: str, key: Sequence[str], near: str | None = None) -> None:
+    """Append one row for each key that the table lacks.
+
+    What is missing is decided from the table itself, so a write that was repeated or broken
+    off half-way is completed and nothing is doubled.
+    """
+    not_yet_stored(rows.dropDuplicates(list(key)), path, key, near).write.mode("append").parquet(path)
+
+
+def first_seen(rows: DataFrame, ledger: str, load: str, key: Sequence[str], near: str | None = None) -> DataFrame:
+    """The rows of a load that no other load brought first, each once.
+
+    They are kept in the table ``ledger`` under the load's name, so asking again gives the same rows.
+    """
+    stamped = rows.withColumn("load", F.lit(load))
+    append_new(stamped, ledger, key, near)
+    return rows.sparkSession.read.schema(stamped.schema).parquet(ledger).where(F.col("load") == load).drop("load")

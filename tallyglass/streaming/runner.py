@@ -1,0 +1,56 @@
+"""Starting streams, and replaying a stored table as one.
+
+Every streaming job returns its running query. By default it works through what
+has arrived and ends; ``every="1 minute"`` keeps it running. Either way it resumes
+from the checkpoint that it keeps beside its output.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from tallyglass.functions.times import epoch_micros
+
+
+def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def for_each_load(stream: DataFrame, store: Callable[[DataFrame, str], None], checkpoint: str,
+                  every: str | None) -> StreamingQuery:
+    """Hand each batch to ``store`` as a named load. After a stop the last one may come again, under the same name."""
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        try:
+            # Reading the whole batch is what saves the stream's state, even if it was stored before a stop.
+            if batch.persist().count():
+                store(batch, f"batch{batch_id}")
+        finally:
+            batch.unpersist()
+
+    return start(stream.writeStream.foreachBatch(store_batch), checkpoint, every)
+
+
+def without_copies(stream: DataFrame, key: str, arrived: str, disorder: str) -> DataFrame:
+    """Each key once, in a stream that is ordered by its first arrival time to within ``disorder``.
+
+    Copies carry the time of the first arrival, so a key can be forgotten once the watermark has
+    passed it. A watermark on the event's own time would let one wrong clock push others out.
+    """
+    timed = stream.withColumn("_arrived", F.timestamp_micros(epoch_micros(F.col(arrived))))
+    return timed.withWatermark("_arrived", disorder).dropDuplicates([key, "_arrived"]).drop("_arrived")
+
+
+def replay(table: DataFrame, arrived: str, inbox: str, job: Callable[[], StreamingQuery], deliveries: int = 2) -> None:
+    """Backfill: deliver a table to ``inbox`` in order of arrival, and run ``job`` after each delivery."""
+    arrival = epoch_micros(F.col(arrived))
+    first, last = (bound or 0 for bound in table.agg(F.min(arrival), F.max(arrival)).first())
+    span = (last - first) // deliveries + 1
+    for begin in range(first, last + 1, span):
+        table.where(arrival.between(begin, begin + span - 1)).write.mode("append").parquet(inbox)
+        job().awaitTermination()
