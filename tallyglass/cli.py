@@ -1,0 +1,121 @@
+"""The command line: one command for each job, built from the job's own signature."""
+
+from __future__ import annotations
+
+import argparse
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyglass import queries
+from tallyglass.jobs import audio, chat, datasets, documents, json_files, memory, merchants, models, reconcile
+from tallyglass.jobs.segments import translate_segments
+from tallyglass.jobs.subtitles import write_subtitles, write_transcript_windows
+from tallyglass.session import get_session
+from tallyglass.sources.tables import replace_table
+from tallyglass.streaming import payments, topics
+from tallyglass.streaming.chat import save_memory_stream, track_user_sessions
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of ``tallyglass.queries`` that take a session and a data folder."""
+    modules = [importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
+def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Run a ready-made query on a folder of the standard tables."""
+    known = ready_made_queries()
+    if name not in known:
+        raise SystemExit(f"unknown query {name}; choose from {', '.join(sorted(known))}")
+    result = known[name](spark, data_dir)
+    return replace_table(result, output) if output else result
+
+
+COMMANDS = (
+    query,
+    reconcile.reconcile_tables,
+    reconcile.reconcile_to_csv,
+    reconcile.reconcile_by_name,
+    json_files.report_json_folder,
+    json_files.report_json_table,
+    json_files.split_json_files,
+    translate_segments,
+    datasets.onboard_dataset,
+    datasets.document_dataset,
+    datasets.store_findings,
+    datasets.narrate_findings,
+    datasets.narrate_json_files,
+    documents.index_documents,
+    documents.answer_questions,
+    documents.embed_texts,
+    models.mine_fraud_rules,
+    models.train_fraud_model,
+    models.train_churn_model,
+    models.select_decline_model,
+    chat.log_turns,
+    chat.update_sessions,
+    chat.append_episodes,
+    memory.save_memories,
+    memory.rebuild_memories,
+    memory.sync_memories,
+    memory.build_memory_index,
+    merchants.ingest_scrapes,
+    merchants.update_catalog,
+    merchants.report_sites,
+    audio.enhance_recordings,
+    write_transcript_windows,
+    write_subtitles,
+    topics.publish_auths,
+    topics.consume_topic,
+    payments.track_auth_states,
+    payments.track_window_metrics,
+    payments.track_decline_alerts,
+    payments.flag_fraud,
+    track_user_sessions,
+    save_memory_stream,
+)
+
+# How an option is read, by its annotation. Options of other types are for Python callers only.
+_OPTION_KINDS = {
+    "str": {},
+    "int": {"type": int},
+    "bool": {"action": "store_true"},
+    "Sequence[str]": {"nargs": "+"},
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        prog="tallyglass", description="A table is a Parquet path if it contains a slash, and else a catalog name."
+    )
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for job in COMMANDS:
+        about = inspect.getdoc(job)
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
+        command.set_defaults(job=job)
+        for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+            kind = _OPTION_KINDS.get(parameter.annotation.removesuffix(" | None"))
+            if parameter.default is parameter.empty:
+                command.add_argument(name)
+            elif kind is not None:
+                command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **kind)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = vars(build_parser().parse_args(argv))
+    result = arguments.pop("job")(SparkSession.getActiveSession() or get_session(), **arguments)
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif result is not None:
+        result.show()

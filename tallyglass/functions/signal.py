@@ -1,0 +1,48 @@
+"""Filters on a stretch of audio samples, for use inside a task."""
+
+from __future__ import annotations
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+PRE_EMPHASIS = 0.97
+_FRAME_SECONDS = 0.09
+_HOPS_PER_FRAME = 4
+_MEDIAN_REACH = 15
+
+
+def hop_length(sample_rate: int) -> int:
+    """The samples from one analysis frame to the next."""
+    return 2 ** round(np.log2(_FRAME_SECONDS * sample_rate)) // _HOPS_PER_FRAME
+
+
+def pre_emphasize(samples: np.ndarray) -> np.ndarray:
+    """Stress the high frequencies."""
+    return np.append(samples[:1], samples[1:] - PRE_EMPHASIS * samples[:-1])
+
+
+def harmonic_part(samples: np.ndarray, sample_rate: int) -> np.ndarray:
+    """Keep what is steady in time and drop what is broad in frequency.
+
+    This is median-filter separation (Fitzgerald, 2010). A sample depends on under a second on
+    either side of it.
+    """
+    hop = hop_length(sample_rate)
+    frame = hop * _HOPS_PER_FRAME
+    window = np.hanning(frame + 1)[:-1].astype(np.float32)
+    padded = np.pad(samples, (frame, frame + -len(samples) % hop))
+    spectrum = np.fft.rfft(sliding_window_view(padded, frame)[::hop] * window)
+
+    magnitude = np.abs(spectrum)
+    steady, broad = _running_median(magnitude.T).T ** 2, _running_median(magnitude) ** 2
+    frames = np.fft.irfft(spectrum * (steady / np.maximum(steady + broad, 1e-30))) * window
+
+    restored = np.zeros((len(padded) // hop, hop), np.float32)
+    for offset, part in enumerate(np.split(frames, _HOPS_PER_FRAME, axis=1)):
+        restored[offset : offset + len(frames)] += part
+    return restored.ravel()[frame : frame + len(samples)] * hop / (window @ window)
+
+
+def _running_median(rows: np.ndarray) -> np.ndarray:
+    padded = np.pad(np.ascontiguousarray(rows), ((0, 0), (_MEDIAN_REACH, _MEDIAN_REACH)))
+    return np.sort(sliding_window_view(padded, 2 * _MEDIAN_REACH + 1, axis=1))[..., _MEDIAN_REACH]

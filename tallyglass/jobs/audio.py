@@ -1,0 +1,38 @@
+"""From a library of recordings to enhanced audio and raw transcripts.
+
+Recordings are given as a folder of WAV files or as a table of their blocks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.operators.audio import Recognizer, enhance_vocals, transcribe
+from tallyglass.plans.scratch import materialize
+from tallyglass.sources.audio import read_wav, write_wav
+from tallyglass.sources.files import replace_json
+from tallyglass.sources.tables import Source, replace_table
+
+
+def _blocks(spark: SparkSession, recordings: Source, output: str) -> DataFrame:
+    if isinstance(recordings, DataFrame):
+        return recordings
+    decoded = materialize(read_wav(spark, recordings))
+    replace_table(decoded.where("error IS NOT NULL").select("rec_id", "error"), f"{output}/unreadable")
+    return decoded.where("error IS NULL").drop("error")
+
+
+def enhance_recordings(spark: SparkSession, recordings: Source, output: str) -> DataFrame:
+    """Write each recording with its vocals brought out under ``audio``, and return the list of files."""
+    return replace_table(write_wav(enhance_vocals(_blocks(spark, recordings, output)), f"{output}/audio"), f"{output}/files")
+
+
+def transcribe_recordings(spark: SparkSession, recordings: Source, output: str,
+                          load_recognizer: Callable[[], Recognizer]) -> DataFrame:
+    """Write the recognised windows as JSON ``segments``; those that fail are listed in ``failed`` and skipped."""
+    windows = materialize(transcribe(_blocks(spark, recordings, output), load_recognizer))
+    replace_table(windows.where("error IS NOT NULL").drop("text"), f"{output}/failed")
+    return replace_json(windows.where(F.col("text") != "").drop("error"), f"{output}/segments")

@@ -1,0 +1,100 @@
+"""Preparing recordings for speech recognition, and recognising them block by block."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyglass.functions.signal import harmonic_part, hop_length, pre_emphasize
+from tallyglass.plans.expand import expand
+from tallyglass.plans.scratch import materialize
+from tallyglass.plans.skew import salted_join, task_count
+from tallyglass.sources.audio import BLOCK_SECONDS, BLOCKS_PER_BATCH
+
+# From samples and their rate to text. It may raise anything when it cannot tell.
+Recognizer = Callable[[np.ndarray, int], str]
+
+_BLOCK = ("rec_id", "block_no", "sample_rate", "frames")
+
+
+def enhance_vocals(blocks: DataFrame) -> DataFrame:
+    """Stress high frequencies, keep the harmonic part, and scale each recording to a peak of 1.
+
+    A block is filtered with a second of each neighbour, which gives the same samples as filtering
+    the whole recording would.
+    """
+    number, second = F.col("block_no"), F.col("sample_rate") * np.float32().itemsize
+
+    def sent_to(block_no: Column, role: str, samples: Column) -> Column:
+        return F.struct(block_no.alias("block_no"), F.lit(role).alias("role"), samples.alias("samples"))
+
+    pieces = F.array(
+        sent_to(number, "own", F.col("samples")),
+        sent_to(number - 1, "after", F.substring("samples", F.lit(1), second)),
+        sent_to(number + 1, "before", F.substring("samples", -second, second)),
+    )
+    surrounded = (
+        blocks.select("rec_id", "sample_rate", "frames", F.inline(pieces))
+        .repartition(task_count(blocks.sparkSession), "rec_id", "block_no")
+        .groupBy(*_BLOCK)
+        .agg(F.map_from_entries(F.collect_list(F.struct("role", "samples"))).alias("pieces"))
+        .where(F.map_contains_key("pieces", "own"))
+        .select(*_BLOCK, F.struct("block_no", "sample_rate", "pieces").alias("block"))
+    )
+    filtered = materialize(expand(surrounded, "block", _filter_block, "samples binary, peak double", BLOCKS_PER_BATCH))
+    peaks = filtered.groupBy("rec_id").agg(F.max("peak").alias("peak"))
+    return salted_join(filtered.drop("peak"), peaks, ["rec_id"]).select(*_BLOCK, _scale("samples", "peak").alias("samples"))
+
+
+def _filter_block(block: dict) -> Iterator[tuple]:
+    rate, pieces = block["sample_rate"], dict(block["pieces"])
+    before, own, after = (np.frombuffer(pieces.get(role, b""), np.float32) for role in ("before", "own", "after"))
+    # Start on the grid of analysis frames that the whole recording has.
+    before = before[(len(before) - block["block_no"] * BLOCK_SECONDS * rate) % hop_length(rate) :]
+    kept = harmonic_part(pre_emphasize(np.concatenate([before, own, after])), rate)[len(before) : len(before) + len(own)]
+    yield kept.tobytes(), float(np.abs(kept).max(initial=0))
+
+
+@F.arrow_udf(T.BinaryType())
+def _scale(blocks: pa.Array, peaks: pa.Array) -> pa.Array:
+    pairs = zip(blocks.to_pylist(), peaks.to_pylist())
+    return pa.array([(np.frombuffer(block, np.float32) / (peak or 1)).tobytes() for block, peak in pairs], pa.binary())
+
+
+def transcribe(blocks: DataFrame, load_recognizer: Callable[[], Recognizer]) -> DataFrame:
+    """One row per window that starts within a recording's whole seconds: its ``text``, or the ``error``.
+
+    ``load_recognizer`` runs once per task.
+    """
+
+    @F.arrow_udf(T.StructType.fromDDL("text string, error string"))
+    def recognise(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        recognizer = load_recognizer()
+
+        def attempt(samples: bytes, rate: int) -> tuple:
+            try:
+                return recognizer(np.frombuffer(samples, np.float32), rate), None
+            except Exception as error:
+                return None, repr(error)
+
+        for samples, rates in batches:
+            outcomes = list(map(attempt, samples.to_pylist(), rates.to_pylist()))
+            yield pa.array(outcomes, pa.struct({"text": pa.string(), "error": pa.string()}))
+
+    start, duration = F.col("block_no") * float(BLOCK_SECONDS), F.col("frames") / F.col("sample_rate")
+    return (
+        blocks.where(start < F.floor(duration))
+        .withColumn("heard", recognise("samples", "sample_rate"))
+        .select(
+            "rec_id",
+            F.col("block_no").cast("long").alias("seq"),
+            start.alias("start_s"),
+            (start + BLOCK_SECONDS).alias("end_s"),
+            "heard.*",
+        )
+    )

@@ -11,7 +11,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.operators.classifiers import category_labels, fit_trees, tree_features
+from tallyglass.operators.classifiers import category_labels, fit_trees, tree_features, with_prior
 from tallyglass.sources.tables import small_table
 
 RULES = "rule_id string, model_version string, conditions array<string>, confidence double, support bigint"
@@ -24,7 +24,7 @@ def fit_rule_tree(training: DataFrame, numbers: Sequence[str], categories: Seque
                   min_support: int = 20) -> PipelineModel:
     """A tree whose leaves have at least ``min_support`` training rows, unless it is a single leaf."""
     tree = DecisionTreeRegressor(maxDepth=max_depth, minInstancesPerNode=min_support, leafCol="leaf", seed=0)
-    return fit_trees(training, tree_features(training, numbers, categories), tree)
+    return fit_trees(with_prior(training), tree_features(training, numbers, categories), tree)
 
 
 def leaf_conditions(model: PipelineModel, numbers: Sequence[str], categories: Sequence[str]) -> list[list[str]]:

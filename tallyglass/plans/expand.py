@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-_OUTPUT_ROWS = 10_000
 
-
-def expand(df: DataFrame, name: str, rows_of: Callable[[Any], Iterable[tuple]], columns: str) -> DataFrame:
+def expand(df: DataFrame, name: str, rows_of: Callable[[Any], Iterable[tuple]], columns: str,
+           batch_rows: int = 10_000) -> DataFrame:
     """Replace the column ``name`` by the rows that ``rows_of`` yields for its value.
 
     ``columns`` declares the yielded tuples. The other columns of ``df`` are repeated on each
@@ -28,7 +27,7 @@ def expand(df: DataFrame, name: str, rows_of: Callable[[Any], Iterable[tuple]],
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = ((index, *row) for index, value in enumerate(batch[name].to_pylist()) for row in rows_of(value))
-            while chunk := list(islice(rows, _OUTPUT_ROWS)):
+            while chunk := list(islice(rows, batch_rows)):
                 indexes, *values = zip(*chunk)
                 repeated = [kept.take(indexes) for kept in batch.drop_columns([name]).columns]
                 yield pa.record_batch(repeated + list(map(pa.array, values, added_types)), names)

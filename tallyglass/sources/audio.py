@@ -1,0 +1,79 @@
+"""WAV files as a table of five-second blocks, so that a long recording is not one task's work.
+
+``samples`` holds a block's mono samples as 32-bit floats between -1 and 1, and
+``frames`` is the length of the whole recording.
+"""
+
+from __future__ import annotations
+
+import io
+import uuid
+import wave
+from collections.abc import Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyglass.plans.batches import at_most
+from tallyglass.plans.expand import expand
+from tallyglass.plans.skew import task_count
+from tallyglass.sources.tables import folder_name
+
+BLOCK_SECONDS = 5
+BLOCK_COLUMNS = "block_no int, sample_rate int, frames bigint, samples binary"
+# Blocks are large, so few of them make a batch.
+BLOCKS_PER_BATCH = 32
+_FULL_SCALE = 32767
+
+
+def read_wav(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16-bit WAV files in a folder, with the file's name as ``rec_id``.
+
+    A file that cannot be read gives one row with only an ``error``.
+    """
+
+    def blocks(content: bytes) -> Iterator[tuple]:
+        try:
+            with wave.open(io.BytesIO(content)) as file:
+                if file.getsampwidth() != 2:
+                    raise wave.Error("samples are not 16 bits wide")
+                rate, channels = file.getframerate(), file.getnchannels()
+                pcm = np.frombuffer(file.readframes(file.getnframes()), "<i2").reshape(-1, channels)
+            for block_no, start in enumerate(range(0, len(pcm), rate * BLOCK_SECONDS)):
+                mono = pcm[start : start + rate * BLOCK_SECONDS].mean(axis=1, dtype=np.float32) / _FULL_SCALE
+                yield block_no, rate, len(pcm), mono.tobytes(), None
+        except (wave.Error, EOFError, ValueError) as error:
+            yield None, None, None, None, repr(error)
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.wav").load(folder)
+    named = files.select(F.regexp_extract("path", r"([^/]*)\.wav\z", 1).alias("rec_id"), "content")
+    return expand(named, "content", blocks, f"{BLOCK_COLUMNS}, error string", BLOCKS_PER_BATCH)
+
+
+def write_wav(blocks: DataFrame, folder: str) -> DataFrame:
+    """Stream each recording's blocks into ``<rec_id>.wav`` when the result, which lists the files, is computed.
+
+    Spark has no writer for binary files, so tasks write through Arrow's file systems. Each file is
+    moved into place when it is whole, which makes it safe to run a task again.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(folder.replace("s3a://", "s3://"))
+        file_system.create_dir(root)
+        rows = (row for batch in at_most(batches, BLOCKS_PER_BATCH) for row in batch.to_pylist())
+        for (rec_id, rate, frames), parts in groupby(rows, lambda row: (row["rec_id"], row["sample_rate"], row["frames"])):
+            name, draft = f"{folder_name(str(rec_id))}.wav", f"{root}/.{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft) as stream, wave.open(stream, "wb") as file:
+                file.setparams((1, 2, rate, frames, "NONE", ""))
+                for part in parts:
+                    pcm = np.frombuffer(part["samples"], np.float32).clip(-1, 1) * _FULL_SCALE
+                    file.writeframesraw(pcm.round().astype("<i2").tobytes())
+            file_system.move(draft, f"{root}/{name}")
+            yield pa.record_batch({"rec_id": [rec_id], "duration_s": [frames / rate], "file": [name]})
+
+    in_order = blocks.repartition(task_count(blocks.sparkSession), "rec_id").sortWithinPartitions("rec_id", "block_no")
+    return in_order.mapInArrow(write, f"rec_id {dict(blocks.dtypes)['rec_id']}, duration_s double, file string")

@@ -1,0 +1,69 @@
+"""Audio jobs on generated tones and clicks."""
+
+from __future__ import annotations
+
+import wave
+
+import numpy as np
+import pytest
+
+from tallyglass.functions.signal import harmonic_part, pre_emphasize
+from tallyglass.jobs.audio import enhance_recordings, transcribe_recordings
+from tallyglass.jobs.subtitles import write_subtitles
+from tests.support import assert_rows
+
+RATE = 8000
+
+
+def tone(hertz, seconds):
+    return 0.2 * np.sin(2 * np.pi * hertz * np.arange(int(seconds * RATE)) / RATE)
+
+
+def save(path, samples):
+    with wave.open(str(path), "wb") as file:
+        file.setparams((1, 2, RATE, 0, "NONE", ""))
+        file.writeframes((samples * 32767).round().astype("<i2").tobytes())
+
+
+def samples_of(path):
+    with wave.open(str(path)) as file:
+        return np.frombuffer(file.readframes(file.getnframes()), "<i2").astype(np.float32) / 32767
+
+
+@pytest.fixture
+def library(tmp_path):
+    folder = tmp_path / "recordings"
+    folder.mkdir()
+    save(folder / "song.wav", np.concatenate([tone(440, 5), np.zeros(5 * RATE), tone(880, 5.5)]))
+    save(folder / "silence.wav", np.zeros(RATE // 2))
+    # A corrupt file, made up for these tests.
+    (folder / "broken.wav").write_bytes(b"not audio")
+    return folder
+
+
+def test_separation_keeps_a_tone_and_drops_clicks():
+    steady, clicks = tone(440, 3), np.zeros(3 * RATE)
+    clicks[RATE // 2 :: RATE // 2] = 0.8
+    kept = harmonic_part((steady + clicks).astype(np.float32), RATE)
+    assert np.abs(kept - steady)[RATE // 4 : -RATE // 4].max() < 0.02
+
+
+def test_enhancing_in_blocks_equals_enhancing_the_whole_recording(spark, library, tmp_path):
+    files = enhance_recordings(spark, str(library), str(tmp_path))
+    assert_rows(files, [("song", 15.5, "song.wav"), ("silence", 0.5, "silence.wav")])
+    whole = harmonic_part(pre_emphasize(samples_of(library / "song.wav")), RATE)
+    np.testing.assert_allclose(samples_of(tmp_path / "audio" / "song.wav"), whole / np.abs(whole).max(), atol=1e-4)
+    assert not samples_of(tmp_path / "audio" / "silence.wav").any()
+    assert spark.read.parquet(str(tmp_path / "unreadable")).first().rec_id == "broken"
+
+
+def test_windows_that_fail_are_skipped_and_the_rest_become_subtitles(spark, library, tmp_path):
+    def name_the_pitch(samples, rate):
+        if not samples.any():
+            raise ValueError("nothing to hear")
+        return f"{np.abs(np.fft.rfft(samples)).argmax() * rate // len(samples)} Hz"
+
+    segments = transcribe_recordings(spark, str(library), str(tmp_path), lambda: name_the_pitch)
+    assert_rows(segments, [("song", 0, 0.0, 5.0, "440 Hz"), ("song", 2, 10.0, 15.0, "880 Hz")])
+    assert_rows(spark.read.parquet(str(tmp_path / "failed")).select("rec_id", "seq"), [("song", 1)])
+    assert write_subtitles(spark, segments, str(tmp_path)).first().cues == 2
