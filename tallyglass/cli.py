@@ -58,6 +58,7 @@ COMMANDS = (
     documents.index_documents,
     documents.answer_questions,
     documents.embed_texts,
+    documents.similar_documents,
     models.mine_fraud_rules,
     models.train_fraud_model,
     models.train_churn_model,

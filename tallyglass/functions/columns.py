@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,21 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def text_literal(text: str) -> str:
+    """Any text as a SQL constant, whichever escape rules the session has."""
+    return f"string(X'{text.encode().hex()}')"
+
+
+def wide_array(expressions: Sequence[str]) -> Column:
+    """An array of many SQL expressions that stays fast.
+
+    Whole-stage code generation would put them all in one method, too long for the JVM to compile.
+    The empty ``filter`` opts this one projection out, and Spark then generates many short methods,
+    which run several times faster.
+    """
+    return F.expr(f"concat(array({', '.join(expressions)}), filter(array(), nothing -> true))")
+
+
 def is_floating(data_type: T.DataType) -> bool:
     return isinstance(data_type, (T.FloatType, T.DoubleType))
 

@@ -38,3 +38,13 @@ def deal_digits(line: Column) -> Column:
     """The digits of the last dollar amount before the line's original price; null without one."""
     before = F.split(line, ORIGINAL_PRICE, 2)[0]
     return F.try_element_at(F.regexp_extract_all(before, F.lit(_DOLLAR_AMOUNT), 1), F.lit(-1))
+
+
+def all_deals(page: Column) -> Column:
+    """Every original price on a page with the last amount before it on its line, as ``deal`` and ``original``."""
+    pair = rf"(?i)(?>{_DOLLAR_AMOUNT})(?:[^$\n]++|\$(?![0-9]))*+(?<=Original Price: )(?={_DOLLAR_AMOUNT})"
+    deals, originals = (
+        F.transform(F.regexp_extract_all(page, F.lit(pair), group), lambda digits: amount(digits, "decimal(36,2)"))
+        for group in (1, 2)
+    )
+    return F.arrays_zip(deals.alias("deal"), originals.alias("original"))

@@ -45,4 +45,6 @@ def harmonic_part(samples: np.ndarray, sample_rate: int) -> np.ndarray:
 
 def _running_median(rows: np.ndarray) -> np.ndarray:
     padded = np.pad(np.ascontiguousarray(rows), ((0, 0), (_MEDIAN_REACH, _MEDIAN_REACH)))
-    return np.sort(sliding_window_view(padded, 2 * _MEDIAN_REACH + 1, axis=1))[..., _MEDIAN_REACH]
+    windows = sliding_window_view(padded, 2 * _MEDIAN_REACH + 1, axis=1).copy()
+    windows.sort()
+    return windows[..., _MEDIAN_REACH]

@@ -31,7 +31,7 @@ def stated_value(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """The stripped text with single spaces between its words, or null when it has none."""
-    return F.nullif(F.array_join(tokens(text), " "), F.lit(""))
+    return F.when(strip(text) != "", F.regexp_replace(strip(text), r"\p{IsWhite_Space}+", " "))
 
 
 def tokens(text: Column | str) -> Column:

@@ -27,7 +27,7 @@ def _blocks(spark: SparkSession, recordings: Source, output: str) -> DataFrame:
 
 def enhance_recordings(spark: SparkSession, recordings: Source, output: str) -> DataFrame:
     """Write each recording with its vocals brought out under ``audio``, and return the list of files."""
-    return replace_table(write_wav(enhance_vocals(_blocks(spark, recordings, output)), f"{output}/audio"), f"{output}/files")
+    return write_wav(enhance_vocals(_blocks(spark, recordings, output)), f"{output}/audio")
 
 
 def transcribe_recordings(spark: SparkSession, recordings: Source, output: str,

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyglass.functions.text import strip
 from tallyglass.operators import search
 from tallyglass.operators.embeddings import Encoder, hashing_encoder, text_id
+from tallyglass.operators.vector_search import VectorSearch, has_direction
+from tallyglass.plans.scratch import materialize
 from tallyglass.sources.merged import MergedTable
 from tallyglass.sources.tables import Source, folder_name, not_yet_stored, read_table, replace_table
 
@@ -41,6 +43,21 @@ def embed_texts(spark: SparkSession, texts: Source, store: str, *, text: str = "
     encoder = encoder or hashing_encoder()
     path = f"{store}/{folder_name(encoder.name)}"
     wanted = read_table(spark, texts).where(strip(text) != "").select(text_id(text).alias("text_id"), F.col(text).alias("text"))
-    vectors = encoder.encode(not_yet_stored(wanted.distinct(), path, ["text_id"])).select("text_id", "embedding")
+    vectors = encoder.encode(not_yet_stored(wanted, path, ["text_id"])).select("text_id", "embedding")
     vectors.write.mode("append").parquet(path)
     return spark.read.schema(vectors.schema).parquet(path)
+
+
+def similar_documents(spark: SparkSession, questions: Source, documents: Source, store: str, *,
+                      k: int = search.TOP_DOCUMENTS, encoder: Encoder | None = None) -> DataFrame:
+    """Each question's ``k`` most similar documents by cosine, after embedding the texts that the store lacks."""
+    asked = read_table(spark, questions).select(F.col("item_id").alias("id"), "text", F.lit(True).alias("asked"))
+    texts = asked.union(read_table(spark, documents).select("doc_id", "text", F.lit(False)))
+    vectors = embed_texts(spark, texts, store, encoder=encoder).where(has_direction("embedding"))
+    points = materialize(
+        texts.select("id", "asked", text_id("text").alias("text_id"))
+        .join(vectors, "text_id")
+        .select("id", "asked", F.lit("").alias("scope"), F.col("embedding").alias("vector"))
+    )
+    found = VectorSearch(k, by_direction=True).nearest(points.where("asked"), points.where("NOT asked"))
+    return found.selectExpr("query_id AS item_id", "place", "item_id AS doc_id", "cosine")

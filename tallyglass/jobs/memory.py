@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.operators import memory
-from tallyglass.operators.vector_index import assign_lists, fit_centres
+from tallyglass.operators.vector_index import assign_lists, settled_centres
+from tallyglass.operators.vector_search import has_direction
 from tallyglass.plans.ordered import GroupOrder, row_number
 from tallyglass.plans.ranking import first_per_key
 from tallyglass.sources.database import Database, DatabaseTable
 from tallyglass.sources.merged import MergedTable
 from tallyglass.sources.schemas import MEMORIES
-from tallyglass.sources.tables import Source, read_or_empty, read_table, replace_table, small_table
+from tallyglass.sources.tables import Source, read_or_empty, read_table, replace_table, replacing_writer, small_table
 
 INDEX_LISTS = 100
 # The index has settled when moving its centres would raise the mean cosine by no more than this.
@@ -60,14 +61,13 @@ def sync_memories(spark: SparkSession, memories: Source, stand_in: str, *, table
 
 def build_memory_index(spark: SparkSession, memories: Source, output: str, *, lists: int = INDEX_LISTS) -> DataFrame:
     """Cluster the memories by direction; store the ``centres``, and the ``lists`` with one partition each."""
-    indexed = read_table(spark, memories).where(memory.has_direction())
-    # Between vectors of length 1, the squared distance is 2 minus twice the cosine.
-    centres = fit_centres(indexed.select(F.col("embedding").alias("vector")), lists, True, 2 * SETTLED_COSINE_GAIN)
+    indexed = read_table(spark, memories).where(has_direction("embedding"))
+    centres = settled_centres(indexed.select(F.col("embedding").alias("vector")), lists, SETTLED_COSINE_GAIN)
     centre_rows = small_table(spark, list(enumerate(centres.tolist())), "list_no int, centre array<double>")
     replace_table(centre_rows.coalesce(1), f"{output}/centres")
 
     assigned = assign_lists(indexed, "embedding", centres)
-    writer = assigned.hint("rebalance", "list_no").write.partitionBy("list_no")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{output}/lists")
+    writer = replacing_writer(assigned.hint("rebalance", "list_no"), f"{output}/lists")
+    writer.partitionBy("list_no").parquet(f"{output}/lists")
     stored = spark.read.schema(assigned.schema).parquet(f"{output}/lists")
     return stored.join(F.broadcast(centre_rows), "list_no").select("id", "list_no", "centre", "cosine")

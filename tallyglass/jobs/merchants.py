@@ -13,7 +13,7 @@ from tallyglass.operators import products, scrapes
 from tallyglass.operators.merchants import site_reports
 from tallyglass.plans.parallel import concurrently
 from tallyglass.plans.scratch import materialize
-from tallyglass.sources.files import replace_text_files
+from tallyglass.sources.files import write_whole_files
 from tallyglass.sources.merged import MergedTable
 from tallyglass.sources.schemas import SCRAPES
 from tallyglass.sources.tables import Source, append_new, read_table, small_table
@@ -75,6 +75,6 @@ def report_sites(spark: SparkSession, answers: Source, output: str, *, urls: Seq
     reports = materialize(site_reports(crawled, sites))
     # Readable, yet short and distinct whatever the URL holds.
     words = F.regexp_replace(F.regexp_replace("website_url", r"\A\w+://", ""), r"[^A-Za-z0-9]+", "-")
-    site = F.concat(F.substring(words, 1, 80), F.lit("_"), F.md5("website_url"))
-    replace_text_files(reports.withColumn("site", site), f"{output}/reports", "site", F.col("report"))
+    name = F.format_string("%.80s_%s.md", words, F.md5("website_url"))
+    write_whole_files(reports, f"{output}/reports", name, F.col("report"))
     return reports

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql import types as T
 from tallyglass.functions.columns import quoted
 from tallyglass.functions.times import moment
 from tallyglass.operators import rule_mining
-from tallyglass.operators.classifiers import area_under_roc, fit_logistic, fit_trees, score, tree_features, with_prior
+from tallyglass.operators.classifiers import Classifier, Features, area_under_roc, fit_logistic, fit_trees
 from tallyglass.operators.payments import decided, each_once
 from tallyglass.plans.parallel import concurrently
 from tallyglass.plans.scratch import materialize
@@ -45,8 +44,8 @@ def _fraud_training(auths: DataFrame, train_before: str) -> DataFrame:
     return materialize(each_once(labelled, *MEASURES, *DIMENSIONS, _fraud_label()))
 
 
-def _settings(model: PipelineModel) -> dict[str, str]:
-    return {param.name: str(value) for param, value in model.stages[-1].extractParamMap().items()}
+def _payment_features(training: DataFrame) -> Features:
+    return Features.learn(training, MEASURES, DIMENSIONS)
 
 
 def mine_fraud_rules(spark: SparkSession, auths: Source, registry: str, version: str, train_before: str, *,
@@ -58,21 +57,21 @@ def mine_fraud_rules(spark: SparkSession, auths: Source, registry: str, version:
         training = _fraud_training(read_table(spark, auths), train_before)
         if training.isEmpty():
             return empty_table(spark, rule_mining.RULES)
-        model = models.stage(rule_mining.fit_rule_tree(training, MEASURES, DIMENSIONS, max_depth), version)
-        replace_table(rule_mining.extract_rules(model, training, MEASURES, DIMENSIONS, version), rules_table)
-        models.register(version, train_before=train_before, settings=_settings(model))
+        model = models.stage(rule_mining.fit_rule_tree(training, _payment_features(training), max_depth), version)
+        replace_table(rule_mining.extract_rules(model, training, version), rules_table)
+        models.register(version, train_before=train_before, settings=model.settings())
     return spark.read.schema(rule_mining.RULES).parquet(rules_table)
 
 
 def train_fraud_model(spark: SparkSession, auths: Source, registry: str, train_before: str) -> DataFrame:
     """Learn from the labelled authorizations before a day, and give all later ones a probability of fraud."""
     table, models = read_table(spark, auths), ModelRegistry(spark, registry)
-    version = models.next_version()
-    model = models.stage(fit_logistic(with_prior(_fraud_training(table, train_before)), MEASURES, DIMENSIONS), version)
+    training, version = _fraud_training(table, train_before), models.next_version()
+    model = models.stage(fit_logistic(training, _payment_features(training)), version)
     later = each_once(table.where(~_before(train_before)), *MEASURES, *DIMENSIONS, "is_fraud")
-    scores = replace_table(score(model, later, "auth_id", "is_fraud"), f"{models.folder(version)}/scores")
+    scores = replace_table(model.score(later, "auth_id", "is_fraud"), f"{models.folder(version)}/scores")
     auc = area_under_roc(scores.select("probability", _fraud_label())).first().auc
-    models.register(version, train_before=train_before, held_out_auc=auc, settings=_settings(model))
+    models.register(version, train_before=train_before, held_out_auc=auc, settings=model.settings())
     return scores.withColumn("auc", F.lit(auc).cast("double"))
 
 
@@ -80,9 +79,9 @@ def train_churn_model(spark: SparkSession, customers: Source, registry: str, *,
                       ignore: Sequence[str] = NOT_CHURN_FEATURES) -> DataFrame:
     """Give every customer a probability of leaving; those with an id divisible by 5 are held out as a test."""
     table, models = read_table(spark, customers), ModelRegistry(spark, registry)
-    features = [field for field in table.schema if field.name not in ignore]
-    numbers = [field.name for field in features if isinstance(field.dataType, (T.NumericType, T.BooleanType))]
-    categories = [field.name for field in features if isinstance(field.dataType, T.StringType)]
+    usable = [field for field in table.schema if field.name not in ignore]
+    numbers = [field.name for field in usable if isinstance(field.dataType, (T.NumericType, T.BooleanType))]
+    categories = [field.name for field in usable if isinstance(field.dataType, T.StringType)]
     split = F.when(F.col("churned").isNull(), "unlabelled").when(F.col("cust_xref_id") % 5 == 0, "test").otherwise("train")
     accounts = materialize(
         table.where("cust_xref_id IS NOT NULL")
@@ -91,12 +90,13 @@ def train_churn_model(spark: SparkSession, customers: Source, registry: str, *,
         .withColumns({"label": F.col("churned").cast("double"), "split": split})
     )
     version = models.next_version()
-    training = with_prior(accounts.where("split = 'train'"))
-    model = models.stage(fit_logistic(training, numbers, categories, penalty=0.02, lasso_share=0.5), version)
-    scored = score(model, accounts, "cust_xref_id", "churned", "split", "label")
+    training = accounts.where("split = 'train'")
+    features = Features.learn(training, numbers, categories)
+    model = models.stage(fit_logistic(training, features, penalty=0.02, lasso_share=0.5), version)
+    scored = model.score(accounts, "cust_xref_id", "churned", "split", "label")
     scores = replace_table(scored, f"{models.folder(version)}/scores")
     auc = area_under_roc(scores.where("split = 'test'")).first().auc
-    models.register(version, held_out_auc=auc, settings=_settings(model))
+    models.register(version, held_out_auc=auc, settings=model.settings())
     return scores.drop("label").withColumn("auc", F.lit(auc).cast("double"))
 
 
@@ -105,10 +105,10 @@ def select_decline_model(spark: SparkSession, auths: Source, registry: str, vali
     split = F.when(_before(validate_from), "train").when(_before(test_from), "validation").otherwise("test")
     payments = decided(read_table(spark, auths), *MEASURES, *DIMENSIONS, split.alias("split"))
     examples = materialize(payments.withColumn("label", (~F.col("approved")).cast("double")))
-    fitted = _fit_candidates(with_prior(examples.where("split = 'train'")))
+    fitted = _fit_candidates(examples.where("split = 'train'"))
 
     held_out = examples.where("split != 'train'")
-    scores = [score(model, held_out, "split", "label").withColumn("model", F.lit(name)) for name, model in fitted.items()]
+    scores = [model.score(held_out, "split", "label").withColumn("model", F.lit(name)) for name, model in fitted.items()]
     areas = area_under_roc(materialize(reduce(DataFrame.unionByName, scores)), ["model", "split"])
     auc = {(row.model, row.split): row.auc for row in areas.collect()}
     sizes = dict(examples.groupBy("split").count().collect())
@@ -118,24 +118,24 @@ def select_decline_model(spark: SparkSession, auths: Source, registry: str, vali
     models = ModelRegistry(spark, registry)
     version = models.next_version()
     reloaded = models.stage(fitted[best], version)
-    test_auc = area_under_roc(score(reloaded, held_out.where("split = 'test'"), "label")).first().auc
+    test_auc = area_under_roc(reloaded.score(held_out.where("split = 'test'"), "label")).first().auc
     if abs((test_auc or 0) - (auc.get((best, "test")) or 0)) > 1e-9:
         raise RuntimeError(f"the saved {best} model scores differently from the fitted one")
     rows = [
-        (name, *(sizes.get(part, 0) for part in _SPLITS), validation[name], auc.get((name, "test")), name == best, _settings(model))
+        (name, *(sizes.get(part, 0) for part in _SPLITS), validation[name], auc.get((name, "test")), name == best, model.settings())
         for name, model in fitted.items()
     ]
     candidates = replace_table(small_table(spark, rows, _CANDIDATES).coalesce(1), f"{models.folder(version)}/candidates")
-    models.register(version, model=best, validation_auc=validation[best], test_auc=test_auc, settings=_settings(reloaded))
+    models.register(version, model=best, validation_auc=validation[best], test_auc=test_auc, settings=reloaded.settings())
     return candidates.drop("settings")
 
 
-def _fit_candidates(training: DataFrame) -> dict[str, PipelineModel]:
-    features = tree_features(training, MEASURES, DIMENSIONS)
+def _fit_candidates(training: DataFrame) -> dict[str, Classifier]:
+    features = _payment_features(training)
     tree = DecisionTreeRegressor(maxDepth=6, minInstancesPerNode=50, seed=0)
     forest = RandomForestRegressor(numTrees=20, maxDepth=6, minInstancesPerNode=20, seed=0)
     fits = {
-        "logistic_regression": partial(fit_logistic, training, MEASURES, DIMENSIONS),
+        "logistic_regression": partial(fit_logistic, training, features),
         "decision_tree": partial(fit_trees, training, features, tree),
         "tree_ensemble": partial(fit_trees, training, features, forest),
     }

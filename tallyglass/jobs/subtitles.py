@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.operators import transcripts
-from tallyglass.sources.files import replace_json, replace_text_files
+from tallyglass.sources.files import replace_json, write_whole_files
 from tallyglass.sources.tables import Source, read_table
 
 
@@ -21,5 +21,5 @@ def write_subtitles(spark: SparkSession, segments: Source, output: str) -> DataF
     raw = replace_json(transcripts.spoken_segments(read_table(spark, segments)), f"{output}/raw")
     captions = replace_json(transcripts.split_captions(raw), f"{output}/captions")
     cues = transcripts.srt_cues(captions)
-    replace_text_files(cues, f"{output}/srt", "rec_id", F.col("cue"), order=["cue_no"])
+    write_whole_files(cues, f"{output}/srt", F.format_string("%s.srt", "rec_id"), F.col("cue"), F.col("cue_no"))
     return transcripts.srt_documents(cues)

@@ -1,114 +1,159 @@
-"""Classifiers over raw columns, and how to judge them.
+"""Classifiers over a table's raw columns, and how to judge them.
 
-Every pipeline starts from the table's own columns and a ``label`` of 0 or 1, so
-a saved model scores new rows, with nulls and unseen values, without other code.
+Training rows have a ``label`` of 0 or 1. A fitted ``Classifier`` knows how to make
+its features, so it scores new rows, with nulls and unseen values, by itself.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import quoted
+from tallyglass.functions.columns import quoted, text_literal, wide_array
 from tallyglass.plans.cells import text_cells
-from tallyglass.plans.ordered import GroupOrder, RunningSum
 from tallyglass.plans.ranking import top_k
 
-# What trees read in place of a null.
+# What a null reads as.
 MISSING_NUMBER, MISSING_CATEGORY = -1, "unknown"
-# Trees tell this many values of a column apart; any rarer ones share a category.
+# A model tells this many values of a column apart; any rarer ones count as unseen.
 _MAX_CATEGORIES = 255
 _NUMBER_BINS = 64
-_HASHED_FEATURES = 1 << 13
+# A value's rate starts from its column's as if from this many rows.
+_PRIOR_ROWS = 50
+_PROBABILITY_DECIMALS = 6
+# Each is a pass over the training rows; further ones gain under 0.001 of area under the curve.
+_REGRESSION_PASSES = 15
 
 
-def _finite(name: str) -> str:
-    number = f"CAST({quoted(name)} AS DOUBLE)"
-    return f"IF(abs({number}) < double('inf'), {number}, NULL)"
-
-
-def _derive(expressions: dict[str, str]) -> SQLTransformer:
-    derived = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
-    return SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__")
-
-
-def _categories(names: Sequence[str]) -> dict[str, str]:
-    return {f"_category_{no}": f"coalesce({quoted(name)}, '{MISSING_CATEGORY}')" for no, name in enumerate(names)}
-
-
-def with_prior(training: DataFrame) -> DataFrame:
-    """Add one featureless row of each class (Laplace's rule), so that a missing class does not stop a fit."""
-    prior = training.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-    return training.unionByName(prior, allowMissingColumns=True)
-
-
-def fit_logistic(training: DataFrame, numbers: Sequence[str], categories: Sequence[str],
-                 penalty: float = 1e-3, lasso_share: float = 0.0) -> PipelineModel:
-    """A logistic regression on hashed categories, and on roots and logarithms that tame huge numbers."""
-    inputs = _categories(categories)
-    for no, number in enumerate(map(_finite, numbers)):
-        inputs[f"_root_{no}"] = f"coalesce(signum({number}) * sqrt(abs({number})), 0)"
-        inputs[f"_log_{no}"] = f"coalesce(asinh({number}), 0)"
-        inputs[f"_missing_{no}"] = f"double({number} IS NULL)"
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(regParam=penalty, elasticNetParam=lasso_share, maxIter=50, tol=1e-4)
-    return Pipeline(stages=[_derive(inputs), hasher, regression]).fit(training)
-
-
-def tree_features(training: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> PipelineModel:
-    """Feature vectors for trees: the numbers, then the categories, in the order given."""
-    measures = {f"_number_{no}": f"coalesce(double({quoted(name)}), {MISSING_NUMBER})" for no, name in enumerate(numbers)}
-    measures = {name: f"nanvl({expression}, double('inf'))" for name, expression in measures.items()}
-    texts = _categories(categories)
-    counts = text_cells(training, categories).fillna(MISSING_CATEGORY).groupBy("column_no", "value").count()
-    labels = [{MISSING_CATEGORY} for _ in categories]
-    for row in top_k(counts, ["column_no"], [F.desc("count"), "value"], _MAX_CATEGORIES).collect():
-        labels[row.column_no].add(row.value)
-    indexes = [f"{name}_index" for name in texts]
-    indexer = StringIndexerModel.from_arrays_of_labels(list(map(sorted, labels)), list(texts), indexes, "keep")
-    assembler = VectorAssembler(inputCols=[*measures, *indexes], outputCol="features")
-    return PipelineModel([_derive(measures | texts), indexer, assembler])
-
-
-def category_labels(model: PipelineModel) -> list[tuple[str, ...]]:
-    """For each category of ``tree_features``: the values that its indexes stand for."""
-    return next(stage for stage in model.stages if isinstance(stage, StringIndexerModel)).labelsArray
+@dataclass(frozen=True)
+class Features:
+    """The numeric columns, and for each categorical one its values, commonest first, with their evidence.
 
+    A value's evidence is how much it shifts the log-odds of the label.
+    """
 
-def fit_trees(training: DataFrame, features: PipelineModel, learner: Estimator) -> PipelineModel:
+    numbers: list[str]
+    categories: dict[str, dict[str, float]]
+
+    @classmethod
+    def learn(cls, training: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> Features:
+        """Weigh the values of all categorical columns in one pass."""
+        counts = (
+            text_cells(training, categories, keep=["label"])
+            .fillna(MISSING_CATEGORY)
+            .groupBy("column_no", "value")
+            .agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
+        )
+        seen = defaultdict(list)
+        commonest = top_k(counts, ["column_no"], [F.desc("rows"), "value"], _MAX_CATEGORIES)
+        for row in sorted(commonest.collect(), key=lambda row: row.place):
+            seen[row.column_no].append(row)
+        return cls(list(numbers), {name: _evidence(seen[no]) for no, name in enumerate(categories)})
+
+    def for_regression(self) -> Column:
+        """Each number as a root and a logarithm, which tame huge values, and a flag; each category as its evidence."""
+        terms = []
+        for name in self.numbers:
+            known = f"abs(double({quoted(name)})) < double('inf')"
+            number = f"IF({known}, double({quoted(name)}), 0D)"
+            terms += [f"signum({number}) * sqrt(abs({number}))", f"asinh({number})", f"IF({known}, 0D, 1D)"]
+        for name, evidence in self.categories.items():
+            terms.append(f"array({', '.join(f'{weight}D' for weight in (0, *evidence.values()))})[{self._index(name)}]")
+        return array_to_vector(wide_array(terms)).alias("features")
+
+    def for_trees(self) -> Column:
+        """The numbers as they are, then each category as its value's place from 1, or 0 for an unseen one."""
+        terms = [f"nanvl(coalesce(double({quoted(name)}), {MISSING_NUMBER}D), double('inf'))" for name in self.numbers]
+        terms += [f"double({self._index(name)})" for name in self.categories]
+        nominal = [
+            {"idx": index, "num_vals": len(values) + 1}
+            for index, values in enumerate(self.categories.values(), len(self.numbers))
+        ]
+        numeric = [{"idx": index} for index in range(len(self.numbers))]
+        attributes = {"attrs": {"numeric": numeric, "nominal": nominal}, "num_attrs": len(terms)}
+        return array_to_vector(wide_array(terms)).alias("features", metadata={"ml_attr": attributes})
+
+    def _index(self, name: str) -> str:
+        values = ", ".join(map(text_literal, self.categories[name]))
+        return f"int(array_position(array({values}), coalesce({quoted(name)}, '{MISSING_CATEGORY}')))"
+
+
+def _evidence(counts: Sequence) -> dict[str, float]:
+    def log_odds(rate: float) -> float:
+        return math.log(rate / (1 - rate))
+
+    overall = (sum(row.positives for row in counts) + 1) / (sum(row.rows for row in counts) + 2)
+    return {
+        row.value: log_odds((row.positives + _PRIOR_ROWS * overall) / (row.rows + _PRIOR_ROWS)) - log_odds(overall)
+        for row in counts
+    }
+
+
+@dataclass(frozen=True)
+class Classifier:
+    features: Features
+    model: Model
+
+    def apply(self, df: DataFrame, *keep: str) -> DataFrame:
+        """The columns ``keep`` and all of the model's outputs, with ``probability`` as that of label 1."""
+        if isinstance(self.model, LogisticRegressionModel):
+            vector, probability = self.features.for_regression(), vector_to_array("probability")[1]
+        else:
+            vector, probability = self.features.for_trees(), F.col("prediction")
+        outputs = self.model.transform(df.select(*keep, vector))
+        return outputs.withColumn("probability", F.round(probability, _PROBABILITY_DECIMALS))
+
+    def score(self, df: DataFrame, *keep: str) -> DataFrame:
+        """The columns ``keep`` and the ``probability`` of label 1."""
+        return self.apply(df, *keep).select(*keep, "probability")
+
+    def settings(self) -> dict[str, str]:
+        return {param.name: str(value) for param, value in self.model.extractParamMap().items()}
+
+
+def fit_logistic(training: DataFrame, features: Features, penalty: float = 1e-3, lasso_share: float = 0.0) -> Classifier:
+    regression = LogisticRegression(regParam=penalty, elasticNetParam=lasso_share, maxIter=_REGRESSION_PASSES)
+    return Classifier(features, _fit(regression, training, features.for_regression()))
+
+
+def fit_trees(training: DataFrame, features: Features, learner: Estimator) -> Classifier:
     """Fit a regression tree or forest to the label, which makes its predictions probabilities.
 
     On labels of 0 and 1 it splits as a classification tree does, but Spark would merge a
     classification tree's leaves of the same majority class and lose their different rates.
     """
-    bins = max(_NUMBER_BINS, *(len(values) + 1 for values in category_labels(features)))
-    vectors = features.transform(training).select("features", "label").persist()
-    try:
-        return PipelineModel([*features.stages, learner.fit(vectors, {learner.maxBins: bins})])
-    finally:
-        vectors.unpersist()
+    bins = max([_NUMBER_BINS, *(len(values) + 1 for values in features.categories.values())])
+    return Classifier(features, _fit(learner.copy({learner.maxBins: bins}), training, features.for_trees()))
 
 
-def score(model: PipelineModel, df: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` and the ``probability`` of label 1."""
-    scored = model.transform(df)
-    is_classifier = "probability" in scored.columns
-    return scored.select(*keep, (vector_to_array("probability")[1] if is_classifier else F.col("prediction")).alias("probability"))
+def _fit(learner: Estimator, training: DataFrame, vector: Column) -> Model:
+    # One featureless row of each class (Laplace's rule) lets a fit go on when a class is absent.
+    prior = training.sparkSession.range(0, 2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
+    examples = training.unionByName(prior, allowMissingColumns=True).select(vector, "label").persist()
+    try:
+        return learner.fit(examples)
+    finally:
+        examples.unpersist()
 
 
 def area_under_roc(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group: the exact ``auc`` of ``probability`` on the labelled rows; null when a class is absent."""
-    labelled = scores.where("label IS NOT NULL")
+    """Per group: the exact ``auc`` of a classifier's scores on the labelled rows; null when a class is absent.
+
+    Scores have six decimals, so the window sees at most a million counts however many rows there are.
+    """
     positives, negatives = F.col("positives"), F.col("negatives")
-    tied = labelled.groupBy(*keys, "probability").agg(
+    tied = scores.where("label IS NOT NULL").groupBy(*keys, "probability").agg(
         F.sum("label").alias("positives"), F.sum(1 - F.col("label")).alias("negatives")
     )
-    placed = GroupOrder.of(labelled, keys, ["probability"]).scan(tied, negatives_through=RunningSum(negatives))
-    wins = F.sum(positives * (F.col("negatives_through") - negatives / 2))
-    return placed.groupBy(*keys).agg(F.try_divide(wins, F.sum(positives) * F.sum(negatives)).alias("auc"))
+    beaten = F.sum(negatives).over(Window.partitionBy(*keys).orderBy("probability")) - negatives / 2
+    return tied.withColumn("wins", positives * beaten).groupBy(*keys).agg(
+        F.try_divide(F.sum("wins"), F.sum(positives) * F.sum(negatives)).alias("auc")
+    )

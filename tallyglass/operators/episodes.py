@@ -121,13 +121,14 @@ def turn_pairs(episodes: DataFrame) -> DataFrame:
 
 
 def decision_events(requests: DataFrame) -> DataFrame:
-    """Two events for each step of every valid request: the user's message, and what the supervisor said."""
+    """Two events for each step of every valid request: the user's message, and what the supervisor said.
+
+    Copies of a request give copies of its events.
+    """
     messages = F.flatten(F.transform("steps", lambda step: F.array("message", step_text(step))))
     return (
         in_session(requests)
-        .select("request_id", "session_id", "ts", messages.alias("messages"))
-        .distinct()
-        .select("request_id", "session_id", "ts", F.posexplode("messages").alias("position", "message"))
+        .select("request_id", "session_id", "ts", F.posexplode(messages).alias("position", "message"))
         .select(
             "request_id",
             (F.col("position") + 1).alias("event_no"),

@@ -56,7 +56,7 @@ def html_content(captured: DataFrame) -> DataFrame:
 def markdown_content(captured: DataFrame, text: str) -> DataFrame:
     """Replace the Markdown column ``text`` by ``content`` and ``links``."""
     links = F.regexp_extract_all(text, F.lit(r"https?://[^\s)>\]]+|(?<=\]\()[^\s)]+"), 0)
-    return captured.withColumns({"content": F.translate(text, "*#`", ""), "links": links}).drop(text)
+    return spread(captured).withColumns({"content": F.translate(text, "*#`", ""), "links": links}).drop(text)
 
 
 def extract(content: DataFrame, prompt: Column) -> DataFrame:

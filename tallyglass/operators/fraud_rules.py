@@ -7,7 +7,6 @@ authorizations: nothing is joined, and only matches are shuffled.
 
 from __future__ import annotations
 
-import operator
 import re
 from collections.abc import Iterator, Mapping
 from functools import reduce
@@ -17,15 +16,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.functions.columns import column, is_finite, is_floating, is_number
+from tallyglass.functions.columns import is_finite, is_floating, is_number, quoted, text_literal, wide_array
 from tallyglass.functions.times import month_of
 from tallyglass.operators.payments import each_once, total_amount
 from tallyglass.plans.ordered import GroupOrder, row_number
 
-_COMPARISONS = {
-    "==": operator.eq, "=": operator.eq, "!=": operator.ne,
-    "<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge,
-}
+_COMPARISONS = ("==", "=", "!=", "<", "<=", ">", ">=")
 _NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 # One scan tests at most this many rules; more rules take more scans.
 RULES_PER_SCAN = 500
@@ -56,19 +52,19 @@ def _two_decimals(number: Column) -> Column:
     return F.translate(F.format_number(settled, 2), ",", "")
 
 
-def condition_holds(condition: str | None, types: Mapping[str, T.DataType]) -> Column:
-    """``column operator literal`` as a predicate; never true when it cannot be read or applied."""
+def _predicate(condition: str | None, types: Mapping[str, T.DataType]) -> str:
+    """``column operator literal`` as SQL; never true when it cannot be read or applied."""
     name, symbol, literal = [*(condition or "").split(" ", 2), None, None][:3]
-    compare, data_type = _COMPARISONS.get(symbol), types.get(name)
-    if compare is None or literal is None:
-        return F.lit(False)
+    data_type = types.get(name)
+    if symbol not in _COMPARISONS or literal is None:
+        return "false"
     if isinstance(data_type, T.StringType):
-        return compare(column(name), literal)
+        return f"{quoted(name)} {symbol} {text_literal(literal)}"
     if not is_number(data_type) or not _NUMBER.fullmatch(literal):
-        return F.lit(False)
-    holds = compare(column(name).cast("double"), float(literal))
+        return "false"
+    holds = f"double({quoted(name)}) {symbol} double('{literal}')"
     # Spark orders NaN above every number; a rule should not take it for a large value.
-    return holds & ~F.isnan(column(name)) if is_floating(data_type) and symbol in (">", ">=") else holds
+    return f"{holds} AND NOT isnan({quoted(name)})" if is_floating(data_type) and ">" in symbol else holds
 
 
 def _pages(rules: DataFrame, size: int) -> Iterator[list[Row]]:
@@ -92,10 +88,12 @@ def matches(auths: DataFrame, rules: DataFrame, *columns: Column | str,
     types = {field.name: field.dataType for field in auths.schema}
     scans = []
     for page in _pages(rules, rules_per_scan):
-        predicates = {text: condition_holds(text, types) for text in {c for rule in page for c in rule.conditions}}
-        met = [F.when(reduce(operator.and_, map(predicates.get, rule.conditions)), rule.rule_id) for rule in page]
-        rule_ids = F.array_compact(F.array(*met).cast("array<string>"))
-        scans.append(auths.select("auth_id", *columns, F.explode(rule_ids).alias("rule_id")))
+        met = [
+            f"IF({' AND '.join(_predicate(text, types) for text in conditions)}, {text_literal(rule_id)}, NULL)"
+            for rule_id, conditions in page
+        ]
+        tested = auths.select("auth_id", *columns, wide_array(met or ["string(NULL)"]).alias("rule_id"))
+        scans.append(tested.withColumn("rule_id", F.explode_outer("rule_id")).where("rule_id IS NOT NULL"))
     return reduce(DataFrame.unionByName, scans)
 
 

@@ -11,7 +11,7 @@ from tallyglass.functions.text import strip
 from tallyglass.functions.times import epoch_micros
 from tallyglass.operators.conversations import in_session
 from tallyglass.operators.episodes import NOTHING, traces_before
-from tallyglass.operators.vector_search import VectorSearch
+from tallyglass.operators.vector_search import VectorSearch, has_direction
 from tallyglass.plans.ranking import first_per_key, top_k
 from tallyglass.plans.skew import salted_join
 
@@ -111,18 +111,13 @@ def similarity_report(requests: DataFrame, memories: DataFrame, k: int = TOP_K,
     )
 
 
-def has_direction() -> Column:
-    """Whether the row's embedding is neither null nor all zeros."""
-    return (F.array_max("embedding") != 0) | (F.array_min("embedding") != 0)
-
-
 def approximate_neighbours(requests: DataFrame, memories: DataFrame, k: int = TOP_K,
                            reach: float = APPROXIMATE_REACH) -> DataFrame:
     """Per request: about the ``k`` most similar memories of the whole store, with their true cosine."""
     everywhere = {"scope": F.lit("")}
     found = VectorSearch(k, by_direction=True, reach=reach).nearest(
-        _questions(requests.where(has_direction()), **everywhere),
-        _points(memories.where(has_direction()), "id", **everywhere),
+        _questions(requests.where(has_direction("embedding")), **everywhere),
+        _points(memories.where(has_direction("embedding")), "id", **everywhere),
     )
     return _named(found).select("request_id", "place", "memory_id", "cosine")
 

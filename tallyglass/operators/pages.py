@@ -8,6 +8,7 @@ time is linear also on broken pages. Only character references are decoded in Py
 from __future__ import annotations
 
 import html
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,9 +21,9 @@ from tallyglass.plans.skew import spread
 _NAME_END = r"(?![^\s/>])"
 _ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _TAG_END = rf"(?:{_ATTRIBUTE})*+[\s/]*+(?:>|\z)"
-_TAG = rf"</?[a-z][^\s/>]*+{_TAG_END}|<[!?/][^>]*+(?:>|\z)"
+_TAG = rf"<(?:/?[a-z][^\s/>]*+{_TAG_END}|[!?/][^>]*+(?:>|\z))"
 _COMMENT = r"<!(?=--).*?(?:-->|\z)"
-_CODE = rf"<(script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^>]*+>?|\z)"
+_CODE = rf"<(script|style){_NAME_END}.*?(?:</\2{_NAME_END}[^>]*+>?|\z)"
 _HEAD_END = rf"(?:</head|<body){_NAME_END}"
 _TITLE = rf"<title{_NAME_END}{_TAG_END}(.*?)(?:</title{_NAME_END}[^>]*+>?|(?={_HEAD_END})|\z)"
 # Without an end tag or a body, the head ends with its metadata.
@@ -40,8 +41,12 @@ def _decode(texts: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
-def _decode_each(lists: pa.Array) -> pa.Array:
-    return pa.array([list(map(html.unescape, texts or ())) for texts in lists.to_pylist()], pa.list_(pa.string()))
+def _decode_links(lists: pa.Array) -> pa.Array:
+    def decode(link: str) -> str:
+        # As in a browser, a parameter such as "&region=" is not the start of "&reg".
+        return html.unescape(re.sub(r"&(?=\w+=)", "&amp;", link))
+
+    return pa.array([list(map(decode, found or ())) for found in lists.to_pylist()], pa.list_(pa.string()))
 
 
 def _captures(text: Column, pattern: str) -> Column:
@@ -54,8 +59,9 @@ def _sorted_set(texts: Column) -> Column:
 
 
 def markup(page: Column) -> Column:
-    """The page with a space in place of each comment, script and style, and one after each tag."""
-    return F.regexp_replace(page, rf"(?is){_COMMENT}|{_CODE}|({_TAG})", "$2 ")
+    """The page with a space in place of each comment, script and style."""
+    ordinary = rf"(?:[^<]++|(?!<!--|<(?:script|style){_NAME_END})(?:{_TAG}|<))*+"
+    return F.regexp_replace(page, rf"(?is)\G({ordinary})(?:{_COMMENT}|{_CODE})", "$1 ")
 
 
 def _text(fragment: Column) -> Column:
@@ -69,9 +75,9 @@ def body_text(page_markup: Column) -> Column:
 
 def links(page_markup: Column) -> Column:
     """The distinct link targets, decoded but not resolved, sorted."""
-    written = _captures(page_markup, f"(?i){_LINK}|{_TAG}")
+    written = _captures(page_markup, f"(?i)[^<]++|{_LINK}|{_TAG}")
     unquoted = F.transform(written, lambda value: F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2"))
-    return _sorted_set(_decode_each(unquoted))
+    return _sorted_set(_decode_links(unquoted))
 
 
 def emails(text: Column) -> Column:

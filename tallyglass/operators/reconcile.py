@@ -8,17 +8,18 @@ built: one heavily repeated key would otherwise square the work.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.functions.columns import column, is_floating, is_integer_or_floating, quoted
+from tallyglass.functions.columns import column, is_floating, is_integer_or_floating, quoted, wide_array
 from tallyglass.operators.schema_match import ComparedColumn, comparable_fields
 from tallyglass.plans.cells import by_column_no, cells, number_cells
 from tallyglass.plans.ordered import GroupOrder, GroupSum, RunningSum
 from tallyglass.plans.scratch import materialize
-from tallyglass.plans.skew import salted_join
+from tallyglass.plans.skew import HotKeys, salted_join
 from tallyglass.sources.tables import small_table
 
 METRIC_COLUMNS = (
@@ -74,14 +75,14 @@ def _readings(columns: Sequence[tuple[str, bool]]) -> Column:
         f"CAST({quoted(name)} AS DOUBLE)" if measured else f"IF({quoted(name)} IS NULL, NULL, 1D)"
         for name, measured in columns
     ]
-    return F.expr(f"array({', '.join(readings)})").alias("readings")
+    return wide_array(readings).alias("readings")
 
 
 def _side_totals(weighted: DataFrame, side: str) -> DataFrame:
     value, partners = F.col("value"), F.col("partners")
     filled = F.sum(F.when(value.isNotNull(), partners).otherwise(0))
     return (
-        weighted.select("segment", "partners", F.posexplode("readings").alias("column_no", "value"))
+        weighted.select("segment", "partners", F.posexplode_outer("readings").alias("column_no", "value"))
         .groupBy("segment", "column_no")
         .agg(
             F.sum(partners).alias("tot_cnt"),
@@ -131,13 +132,16 @@ def value_mismatches(src: DataFrame, trg: DataFrame, key: str, segment: Column)
     worked out from how often each value occurs on each side.
     """
     fields = comparable_fields(src, trg, exclude=[key])
-    src_rows = src.select(column(key).alias("key"), segment.alias("segment"), _values(fields).alias("src"))
-    trg_rows = trg.select(column(key).alias("key"), _values(fields).alias("trg"))
-    src_rows, trg_rows = src_rows.where("key IS NOT NULL"), trg_rows.where("key IS NOT NULL")
+    src_rows = _numbered(src.withColumn("_segment", segment), key, fields, "src", "_segment AS segment")
+    trg_rows = _numbered(trg, key, fields, "trg")
     repeated = materialize(trg_rows.groupBy("key").count().where("count > 1").select("key"))
+    join_src, join_trg = (
+        partial(salted_join, rows, on=["key"], hot=HotKeys.find(rows, ["key"])) for rows in (src_rows, trg_rows)
+    )
 
-    by_row = _mismatches_by_row(salted_join(src_rows, trg_rows.join(repeated, "key", "left_anti"), ["key"]), fields)
-    by_value = _mismatches_by_value(src_rows.join(repeated, "key", "left_semi"), trg_rows, fields)
+    by_row = _mismatches_by_row(join_src(join_trg(repeated, how="left_anti")), fields)
+    repeated_src = join_src(repeated, how="left_semi")
+    by_value = _mismatches_by_value(repeated_src, join_trg(repeated_src.select("key", "segment").distinct()), fields)
     differs = F.col("lost") + F.col("gained") + F.col("changed") > 0
     counts = ("pairs", "lost", "gained", "changed")
     return (
@@ -148,8 +152,8 @@ def value_mismatches(src: DataFrame, trg: DataFrame, key: str, segment: Column)
     )
 
 
-def _values(fields: Sequence[T.StructField]) -> Column:
-    """The columns as the struct fields ``c0, c1, ...``, such that equal values also read alike as text."""
+def _numbered(df: DataFrame, key: str, fields: Sequence[T.StructField], side: str, *more: str) -> DataFrame:
+    """The keyed rows with their columns named by side and number, such that equal values read alike as text."""
 
     def canonical(field: T.StructField) -> str:
         name = quoted(field.name)
@@ -157,13 +161,14 @@ def _values(fields: Sequence[T.StructField]) -> Column:
             return f"{name} + 0D"
         return f"to_json({name})" if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)) else name
 
-    return F.expr(f"struct({', '.join(f'{canonical(field)} AS c{no}' for no, field in enumerate(fields))})")
+    values = [f"{canonical(field)} AS {side}{no}" for no, field in enumerate(fields)]
+    return df.selectExpr(f"{quoted(key)} AS key", *values, *more).where("key IS NOT NULL")
 
 
 def _mismatches_by_row(pairs: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
     outcomes = [
-        f"CASE WHEN src.c{no} <=> trg.c{no} THEN 0 WHEN trg.c{no} IS NULL THEN 1 "
-        f"WHEN src.c{no} IS NULL THEN 2 ELSE 3 END"
+        f"CASE WHEN src{no} <=> trg{no} THEN 0 WHEN trg{no} IS NULL THEN 1 "
+        f"WHEN src{no} IS NULL THEN 2 ELSE 3 END"
         for no in range(len(fields))
     ]
     return cells(pairs, outcomes, keep=["key", "segment"]).select(
@@ -176,11 +181,8 @@ def _mismatches_by_row(pairs: DataFrame, fields: Sequence[T.StructField]) -> Dat
 
 
 def _mismatches_by_value(src_rows: DataFrame, trg_rows: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
-    trg_rows = salted_join(trg_rows, src_rows.select("key", "segment").distinct(), ["key"])
-    rows = src_rows.select("key", "segment", F.lit(True).alias("in_src"), F.col("src").alias("row")).union(
-        trg_rows.select("key", "segment", F.lit(False), "trg")
-    )
-    texts = cells(rows, [f"CAST(row.c{no} AS STRING)" for no in range(len(fields))], ["key", "segment", "in_src"])
+    rows = src_rows.withColumn("in_src", F.lit(True)).union(trg_rows.withColumn("in_src", F.lit(False)))
+    texts = cells(rows, [f"CAST(src{no} AS STRING)" for no in range(len(fields))], ["key", "segment", "in_src"])
     per_value = texts.groupBy("key", "segment", "column_no", "value").agg(
         F.count_if("in_src").alias("src"), F.count_if(~F.col("in_src")).alias("trg")
     )

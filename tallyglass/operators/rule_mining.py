@@ -3,58 +3,52 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.operators.classifiers import category_labels, fit_trees, tree_features, with_prior
-from tallyglass.sources.tables import small_table
+from tallyglass.operators.classifiers import Classifier, Features, fit_trees
 
 RULES = "rule_id string, model_version string, conditions array<string>, confidence double, support bigint"
 
 # A branch or a leaf in a tree's own description, indented by its depth.
-_TREE_LINE = re.compile(r"^  ( *)(?:(?:If|Else) \(feature (\d+) (<=|>|in|not in) \{?(.*?)\}?\)|Predict: .*)$", re.MULTILINE)
+_TREE_LINE = re.compile(r"(?m)^  ( *)(?:(?:If|Else) \(feature (\d+) (<=|>|in|not in) \{?(.*?)\}?\)|Predict: .*)$")
 
 
-def fit_rule_tree(training: DataFrame, numbers: Sequence[str], categories: Sequence[str], max_depth: int = 5,
-                  min_support: int = 20) -> PipelineModel:
-    """A tree whose leaves have at least ``min_support`` training rows, unless it is a single leaf."""
+def fit_rule_tree(training: DataFrame, features: Features, max_depth: int = 5, min_support: int = 20) -> Classifier:
+    """A tree that makes no leaf of fewer than about ``min_support`` training rows."""
     tree = DecisionTreeRegressor(maxDepth=max_depth, minInstancesPerNode=min_support, leafCol="leaf", seed=0)
-    return fit_trees(with_prior(training), tree_features(training, numbers, categories), tree)
+    return fit_trees(training, features, tree)
 
 
-def leaf_conditions(model: PipelineModel, numbers: Sequence[str], categories: Sequence[str]) -> list[list[str]]:
+def leaf_conditions(tree: Classifier) -> list[list[str]]:
     """For each leaf, in the tree's own numbering: the tests on the way to it, in the table's names and values."""
-    labels, path, leaves = category_labels(model), [], []
-    for indent, feature, relation, operand in _TREE_LINE.findall(model.stages[-1].toDebugString):
-        del path[len(indent):]
+    names, path, leaves = [*tree.features.numbers, *tree.features.categories], [], []
+    for indent, feature, relation, operand in _TREE_LINE.findall(tree.model.toDebugString):
+        del path[len(indent) :]
         if not feature:
             leaves.append(list(path))
-        elif int(feature) < len(numbers):
-            path.append(f"{numbers[int(feature)]} {relation} {np.format_float_positional(float(operand), trim='-')}")
+            continue
+        name = names[int(feature)]
+        if name in tree.features.categories:
+            places = set(map(float, operand.split(",")))
+            shown = "|".join(sorted(value for no, value in enumerate(tree.features.categories[name], 1) if no in places))
         else:
-            category = int(feature) - len(numbers)
-            indexes = {int(float(index)) for index in operand.split(",")}
-            values = [value for index, value in enumerate(labels[category]) if index in indexes]
-            path.append(f"{categories[category]} {relation} {'|'.join(values)}")
+            shown = np.format_float_positional(float(operand), trim="-")
+        path.append(f"{name} {relation} {shown}")
     return leaves
 
 
-def extract_rules(model: PipelineModel, training: DataFrame, numbers: Sequence[str], categories: Sequence[str],
-                  version: str) -> DataFrame:
+def extract_rules(tree: Classifier, training: DataFrame, version: str) -> DataFrame:
     """One rule per leaf, with its support and confidence among the training rows."""
-    conditions = list(enumerate(leaf_conditions(model, numbers, categories)))
-    outcomes = model.transform(training).groupBy(F.col("leaf").cast("int").alias("leaf")).agg(
-        F.avg("label").alias("confidence"), F.count("*").alias("support")
-    )
-    return outcomes.join(small_table(training.sparkSession, conditions, "leaf int, conditions array<string>"), "leaf").select(
-        F.format_string("%s-r%02d", F.lit(version), F.col("leaf") + 1).alias("rule_id"),
+    conditions = F.array(*[F.lit(tests).cast("array<string>") for tests in leaf_conditions(tree)])
+    leaf = F.col("leaf").cast("int")
+    return tree.apply(training, "label").groupBy("leaf").agg(
+        F.format_string("%s-r%02d", F.lit(version), leaf + 1).alias("rule_id"),
         F.lit(version).alias("model_version"),
-        "conditions",
-        "confidence",
-        "support",
-    )
+        conditions[leaf].alias("conditions"),
+        F.avg("label").alias("confidence"),
+        F.count("*").alias("support"),
+    ).drop("leaf")

@@ -31,6 +31,7 @@ SCORE_DECIMALS = 9
 TASK_POSTINGS_SETTING = "spark.tallyglass.taskPostings"
 DEFAULT_TASK_POSTINGS = 2_000_000
 
+_BROADCAST_WORDS = 1_000_000
 _HITS = "item_id bigint, doc_id bigint, score double, has_all_words boolean"
 
 
@@ -62,8 +63,12 @@ def vocabulary_of(postings: DataFrame, documents: DataFrame) -> DataFrame:
     return counts.withColumn("idf", F.log(documents.select(F.count("*")).scalar() / F.col("documents")))
 
 
-def build_index(documents: DataFrame, only_words: DataFrame | None = None) -> SearchIndex:
-    """An index for this run. With ``only_words`` it is smaller, and right for questions made of those."""
+def build_index(documents: DataFrame, for_words: DataFrame | None = None) -> SearchIndex:
+    """An index for this run. If ``for_words`` has few enough distinct words to broadcast, it covers only those."""
+    only_words = None
+    if for_words is not None:
+        wanted = for_words.select("word").distinct()
+        only_words = F.broadcast(wanted) if wanted.count() <= _BROADCAST_WORDS else None
     postings = materialize(postings_of(documents, only_words))
     return SearchIndex(postings, materialize(vocabulary_of(postings, documents)))
 
@@ -161,12 +166,12 @@ def route_questions(index: SearchIndex, questions: DataFrame, k: int = TOP_DOCUM
     """
     words = materialize(question_words(questions))
     answers = first_per_key(search(index, words, k).where("has_all_words"), ["item_id"], ["place"])
-    relevant = index.postings.join(words, "word", "left_semi")
-    answers = answers.select("item_id", "doc_id").join(relevant.select("doc_id", "source").distinct(), "doc_id")
+    answers = answers.select("item_id", "doc_id").join(index.postings.select("doc_id", "source").distinct(), "doc_id")
 
     # A source's total over its documents' scores needs only its total share of each word.
     source_scores = (
-        relevant.where("source IS NOT NULL")
+        index.postings.where("source IS NOT NULL")
+        .join(words.select("word").distinct(), "word")
         .groupBy("word", "source")
         .agg(F.sum("share").alias("share"))
         .join(words.join(index.vocabulary.where("idf > 0"), "word"), "word")

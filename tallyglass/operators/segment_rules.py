@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tallyglass.functions.jsontext import compact, parse
 from tallyglass.plans.expand import expand
+from tallyglass.plans.skew import spread
 
 ALL, ANY, NOT, LEAF, ERROR = "all", "any", "not", "leaf", "error"
 
@@ -69,7 +70,7 @@ def rule_nodes(requests: DataFrame) -> DataFrame:
                 pending += [(child, f"{path}.{place}", path, depth + 1) for place, child in enumerate(children, 1)]
 
     return expand(
-        requests.select("request_id", "payload"),
+        spread(requests.select("request_id", "payload")),
         "payload",
         rows,
         "segment_no int, node_path string, parent_path string, depth int, node_type string, "
@@ -86,7 +87,7 @@ def readable_rules(requests: DataFrame) -> DataFrame:
         except ValueError:
             return [(False, None)]
 
-    return expand(requests.select("request_id", "payload"), "payload", rows, "ok boolean, readable string")
+    return expand(spread(requests.select("request_id", "payload")), "payload", rows, "ok boolean, readable string")
 
 
 def _readable_request(request: Any) -> dict:

@@ -20,7 +20,7 @@ from tallyglass.operators.payments import decided
 from tallyglass.operators.segment_rules import ALL, ERROR, LEAF, NOT, condition_trees, read_node
 from tallyglass.plans.expand import expand
 from tallyglass.plans.scratch import materialize
-from tallyglass.plans.skew import salted_join
+from tallyglass.plans.skew import salted_join, spread
 
 SEGMENT = ("request_id", "segment_no")
 
@@ -96,7 +96,7 @@ def usable_segments(requests: DataFrame, customers: DataFrame) -> DataFrame:
             if steps := _flatten(tree, value_types):
                 yield segment_no, steps
 
-    payloads = requests.select("request_id", "portfolio_id", "payload")
+    payloads = spread(requests.select("request_id", "portfolio_id", "payload"))
     return materialize(expand(payloads, "payload", rows, f"segment_no int, steps {_STEPS}"))
 
 
@@ -122,7 +122,7 @@ def _satisfying_rows(segments: DataFrame, customers: DataFrame) -> DataFrame:
         return step.withField("number_slot", number_slot).withField("text_slot", text_slot)
 
     located = segments.withColumn("steps", F.transform("steps", with_slots))
-    candidates = salted_join(rows, located, ["portfolio_id"])
+    candidates = salted_join(spread(rows), located, ["portfolio_id"])
     satisfied = F.aggregate("steps", F.lit(0), _follow) == _MEMBER
     return candidates.where(satisfied).select("portfolio_id", *SEGMENT, "cust_xref_id")
 

@@ -8,53 +8,59 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import column, is_finite, quoted
+from tallyglass.functions.columns import column, quoted
 from tallyglass.functions.times import month_of
 from tallyglass.plans.cells import by_column_no, cells
+from tallyglass.plans.skew import task_count
 
 WHOLE_PERIOD = "all"
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _LG_REGISTERS = 14
-# A quantile's position is off by at most the number of values over this.
-_RANK_ACCURACY = 4000
+# A KLL sketch of this size places a quantile within 0.04% of the values, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 8192
 # A frequent-items sketch of m counters is off by under 4 / m of the rows.
 _COUNTERS_PER_ERROR = 8
 
 
-def _distinct_sketch(name: str) -> Column:
-    return F.expr(f"hll_sketch_agg(IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)})), {_LG_REGISTERS})")
+def _distinct_sketch(name: str) -> str:
+    return f"hll_sketch_agg(IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)})), {_LG_REGISTERS})"
 
 
 def approximate_profile(df: DataFrame, time: str, measures: Sequence[str]) -> DataFrame:
     """Per column and month of ``time``, and overall: non-null values, distinct values, median and 99th percentile."""
-    month = month_of(column(time)).alias("_month")
-    period = F.when(F.grouping("_month") == 1, WHOLE_PERIOD).otherwise(F.substring(F.col("_month").cast("string"), 1, 7))
 
-    monthly = df.groupBy(month).agg(*[
-        F.struct(F.count(column(name)).alias("non_null"), _distinct_sketch(name).alias("sketch")).alias(name)
-        for name in df.columns
-    ])
+    def sketches(name: str) -> str:
+        number = f"double({quoted(name)})"
+        ranks = f"kll_sketch_agg_double(IF(abs({number}) < double('inf'), {number}, NULL), {_QUANTILE_SKETCH_SIZE})"
+        return f"""struct(count({quoted(name)}) AS non_null, {_distinct_sketch(name)} AS distinct_values,
+                          {ranks if name in measures else "binary(NULL)"} AS ranks) AS {quoted(name)}"""
+
+    def quantile(share: float) -> Column:
+        return F.when(F.kll_sketch_get_n_double("ranks") > 0, F.kll_sketch_get_quantile_double("ranks", F.lit(share)))
+
+    # Each month is sketched in several parts, so that no task has to merge what all others made of it.
+    part = F.spark_partition_id() % task_count(df.sparkSession)
+    monthly = df.groupBy(month_of(column(time)).alias("_month"), part).agg(*map(F.expr, map(sketches, df.columns)))
+    period = F.when(F.grouping("_month") == 1, WHOLE_PERIOD).otherwise(F.substring(F.col("_month").cast("string"), 1, 7))
     # Monthly sketches merge into the overall one, so no row is sketched twice.
-    counts = (
+    return (
         cells(monthly, list(map(quoted, df.columns)), keep=["_month"])
         .groupingSets([["column_no", "_month"], ["column_no"]], "column_no", "_month")
         .agg(
             period.alias("period"),
             F.sum("value.non_null").alias("non_null"),
-            F.hll_sketch_estimate(F.hll_union_agg("value.sketch")).alias("distinct_values"),
+            F.hll_sketch_estimate(F.hll_union_agg("value.distinct_values")).alias("distinct_values"),
+            F.kll_merge_agg_double("value.ranks", _QUANTILE_SKETCH_SIZE).alias("ranks"),
+        )
+        .select(
+            by_column_no(df.columns).alias("column_name"),
+            "period",
+            "non_null",
+            "distinct_values",
+            quantile(0.5).alias("p50"),
+            quantile(0.99).alias("p99"),
         )
-        .select(by_column_no(df.columns).alias("column_name"), "period", "non_null", "distinct_values")
-    )
-
-    def percentiles(name: str) -> Column:
-        number = column(name).cast("double")
-        return F.percentile_approx(F.when(is_finite(number), number), [0.5, 0.99], _RANK_ACCURACY).alias(name)
-
-    by_period = df.select(month, *map(column, measures)).rollup("_month").agg(period.alias("period"), *map(percentiles, measures))
-    quantiles = by_period.unpivot("period", list(map(column, measures)), "column_name", "both").selectExpr(
-        "column_name", "period", "both[0] AS p50", "both[1] AS p99"
     )
-    return counts.join(quantiles, ["column_name", "period"], "left")
 
 
 def heavy_hitters(df: DataFrame, key: str, reach: str, min_share: float = 0.005, error: float = 0.001) -> DataFrame:
@@ -64,12 +70,13 @@ def heavy_hitters(df: DataFrame, key: str, reach: str, min_share: float = 0.005,
     shuffle of keys. Only their rows are then counted, along with their distinct values of ``reach``.
     """
     most, counters = math.ceil(1 / (min_share - error)), math.ceil(_COUNTERS_PER_ERROR / error)
-    total, frequent = df.agg(F.count("*"), F.expr(f"approx_top_k({quoted(key)}, {most}, {counters})")).first()
+    sketch = F.expr(f"approx_top_k({quoted(key)}, {most}, {counters})")
+    total, frequent = df.coalesce(task_count(df.sparkSession)).agg(F.count("*"), sketch).first()
     candidates = [entry["item"] for entry in frequent if entry["count"] >= (min_share - error) * total]
     return (
         df.where(column(key).isin(candidates))
         .groupBy(column(key))
-        .agg(F.count("*").alias("row_estimate"), F.hll_sketch_estimate(_distinct_sketch(reach)).alias("reach_estimate"))
+        .agg(F.count("*").alias("row_estimate"), F.hll_sketch_estimate(F.expr(_distinct_sketch(reach))).alias("reach_estimate"))
         .where(F.col("row_estimate") >= (min_share - error / 2) * total)
         .withColumn("total_rows", F.lit(total).cast("long"))
     )

@@ -86,15 +86,14 @@ def caption_context(captions: DataFrame, order: GroupOrder | None = None) -> Dat
 
 
 def srt_cues(captions: DataFrame, order: GroupOrder | None = None) -> DataFrame:
-    """Each caption as a numbered SRT cue, without the blank line that follows it."""
+    """Each caption as a numbered SRT cue."""
     numbered = (order or caption_order(captions)).scan(captions, cue_no=row_number())
-    cue = F.format_string("%d\n%s --> %s\n%s\n", "cue_no", srt_time(F.col("start_s")), srt_time(F.col("end_s")), "text")
+    start, end = srt_time(F.col("start_s")), srt_time(F.col("end_s"))
+    cue = F.format_string("%d\n%s --> %s\n%s\n\n", "cue_no", start, end, "text")
     return numbered.select("rec_id", "cue_no", cue.alias("cue"))
 
 
 def srt_documents(cues: DataFrame) -> DataFrame:
     """Each recording's subtitles as one text. Files are written from the cues and have no such size limit."""
     in_order = F.sort_array(F.collect_list(F.struct("cue_no", "cue")))["cue"]
-    return cues.groupBy("rec_id").agg(
-        F.count("*").alias("cues"), F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("srt")
-    )
+    return cues.groupBy("rec_id").agg(F.count("*").alias("cues"), F.array_join(in_order, "").alias("srt"))

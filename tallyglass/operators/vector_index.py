@@ -1,13 +1,12 @@
 """Grouping vectors into lists around centres, by k-means.
 
 A pass over the data sums the members of each list inside the tasks. Only the
-centres, whose number is fixed by the caller, ever leave the executors.
+centres and a fixed number of candidates for them ever leave the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,56 +19,61 @@ from tallyglass.plans.batches import at_most
 
 # Rows that are compared with all centres at once.
 ROWS_PER_PRODUCT = 1024
-_CANDIDATES_PER_SEED = 16
+_CANDIDATES_PER_LIST = 32
 
 
-def fit_centres(vectors: DataFrame, lists: int, by_direction: bool, tolerance: float = 0.0,
-                max_passes: int | None = None) -> np.ndarray:
-    """At most ``lists`` centres for the non-null column ``vector``.
+def rough_centres(vectors: DataFrame, lists: int, by_direction: bool) -> np.ndarray:
+    """At most ``lists`` well-spread centres for the non-null column ``vector``.
 
-    ``by_direction`` keeps vectors and centres at length 1. Refinement ends when moving the centres
-    would lower the mean squared distance by no more than ``tolerance``, or after ``max_passes``.
+    They come from k-means++ and one averaging step on a few distinct vectors per list, picked by
+    their hash. ``by_direction`` scales those vectors to length 1 first.
     """
-    centres = _seeds(vectors, lists, by_direction)
-    for _ in count() if max_passes is None else range(max_passes):
-        if not len(centres):
+    wanted, digest = lists * _CANDIDATES_PER_LIST, F.xxhash64("vector")
+    distinct = vectors.agg(F.approx_count_distinct(digest)).first()[0]
+    # Thinning first keeps every task from sending its own full set of candidates.
+    cut = int((min(2 * wanted / max(distinct, 1), 1) - 0.5) * 2**64) - 1
+    drawn = vectors.where(digest <= cut).select("vector").distinct().orderBy(digest).limit(wanted).toArrow()
+    if not len(drawn):
+        return np.empty((0, 0))
+    candidates, random = as_matrix(drawn["vector"].combine_chunks(), by_direction), np.random.default_rng(0)
+    seeds, gaps, squares = [0], np.full(len(candidates), np.inf), lengths(candidates) ** 2
+    while len(seeds) < lists:
+        gaps = np.clip(squares + squares[seeds[-1]] - 2 * (candidates @ candidates[seeds[-1]]), 0, gaps)
+        if not gaps.any():
             break
-        sums, members = _list_sums(vectors, centres, by_direction)
-        divisors = (lengths(sums) if by_direction else members)[:, None]
-        moved = np.divide(sums, divisors, out=centres.copy(), where=divisors > 0)
-        gain = 2 * (sums * (moved - centres)).sum() - members @ (lengths(moved) ** 2 - lengths(centres) ** 2)
-        if gain / members.sum() <= tolerance:
+        seeds.append(random.choice(len(candidates), p=gaps / gaps.sum()))
+    parts = np.split(candidates, range(ROWS_PER_PRODUCT, len(candidates), ROWS_PER_PRODUCT))
+    nearest = np.concatenate([squared_distances(part, candidates[seeds]).argmin(axis=1) for part in parts])
+    return np.array([candidates[nearest == seed].mean(axis=0) for seed in np.unique(nearest)])
+
+
+def settled_centres(vectors: DataFrame, lists: int, tolerance: float) -> np.ndarray:
+    """Centres of length 1, refined until moving them would raise the mean cosine by at most ``tolerance``."""
+    rough = rough_centres(vectors, lists, by_direction=True)
+    centres = _directions(rough, otherwise=np.eye(1, rough.shape[1]))
+    while len(centres):
+        sums, members = _list_sums(vectors, centres)
+        if lengths(sums).sum() - (sums * centres).sum() <= tolerance * members:
             break
-        centres = moved
+        centres = _directions(sums, otherwise=centres)
     return centres
 
 
-def _seeds(vectors: DataFrame, lists: int, by_direction: bool) -> np.ndarray:
-    """Far-apart starting points, drawn as in k-means++ from a bounded number of distinct vectors."""
-    drawn = vectors.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(lists * _CANDIDATES_PER_SEED)
-    column = drawn.toArrow()["vector"].combine_chunks()
-    if not len(column):
-        return np.empty((0, 0))
-    candidates, random = as_matrix(column, by_direction), np.random.default_rng(0)
-    chosen, gaps = [0], np.full(len(candidates), np.inf)
-    while len(chosen) < lists:
-        gaps = np.minimum(gaps, lengths(candidates - candidates[chosen[-1]]) ** 2)
-        if not gaps.any():
-            break
-        chosen.append(random.choice(len(candidates), p=gaps / gaps.sum()))
-    return candidates[chosen]
+def _directions(rows: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+    scale = lengths(rows)[:, None]
+    return np.where(scale > 0, rows / np.where(scale > 0, scale, 1), otherwise)
 
 
-def _list_sums(vectors: DataFrame, centres: np.ndarray, by_direction: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Per centre: the sum and the number of the vectors nearest to it."""
+def _list_sums(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
+    """For each centre the sum of the directions nearest to it, and the number of all vectors."""
     shape = (len(centres), centres.shape[1] + 1)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
         for batch in at_most(batches, ROWS_PER_PRODUCT):
-            points = as_matrix(batch["vector"], by_direction)
+            points = as_matrix(batch["vector"], unit_length=True)
             counted = np.column_stack([points, np.ones(len(points))])
-            np.add.at(totals, squared_distances(points, centres).argmin(axis=1), counted)
+            np.add.at(totals, (points @ centres.T).argmax(axis=1), counted)
         slots = np.flatnonzero(totals)
         yield pa.record_batch({"slot": slots, "total": totals.flat[slots]})
 
@@ -77,7 +81,7 @@ def _list_sums(vectors: DataFrame, centres: np.ndarray, by_direction: bool) -> t
     summed = partial.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
     totals = np.zeros(shape)
     totals.flat[summed["slot"].to_numpy()] = summed["total"].to_numpy()
-    return totals[:, :-1], totals[:, -1]
+    return totals[:, :-1], totals[:, -1].sum()
 
 
 def assign_lists(df: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyglass.functions.vectors import as_matrix, lengths, squared_distances
-from tallyglass.operators.vector_index import ROWS_PER_PRODUCT, fit_centres
+from tallyglass.operators.vector_index import ROWS_PER_PRODUCT, rough_centres
 from tallyglass.plans.batches import at_most, group_ends, whole_groups
 from tallyglass.plans.ranking import top_k
-from tallyglass.plans.scratch import materialize
+from tallyglass.plans.scratch import lookup_table, materialize
 from tallyglass.plans.skew import salted_join, task_count
 
 TILE_ROWS_SETTING = "spark.tallyglass.tileRows"
@@ -34,12 +34,17 @@ DEFAULT_TILE_ROWS = 4096
 MAX_CELLS = 4096
 
 _POINT = ("scope", "is_query", "id", "vector", "time", "tie")
-_CENTRE_PASSES = 1
+_CELL = ["scope", "cell"]
 _DOUBLES_PER_STEP = 1 << 24
 # More than the relative error of a distance that is taken from a matrix product.
 _ROUNDING = 1e-10
 
 
+def has_direction(vector: str) -> Column:
+    """Whether a vector is neither null nor all zeros."""
+    return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
+
+
 @dataclass(frozen=True)
 class VectorSearch:
     """A search for the ``k`` nearest items within ``radius``, by Euclidean distance and then lower id.
@@ -61,15 +66,12 @@ class VectorSearch:
         tile_rows = int(items.sparkSession.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
         points = _as_points(items, False).unionByName(_as_points(queries, True))
         large = _oversized(points, ["scope"], tile_rows)
-        largest = large.agg(F.max("items")).first()[0]
-        if largest is None:
-            found = self._search_tiles(points.withColumn("tile", F.col("scope")))
-        else:
-            points = points.join(materialize(large), "scope", "left")
-            ordinary = points.where("items IS NULL").withColumn("tile", F.col("scope"))
-            found = self._search_tiles(ordinary)
-            if largest:
-                found = found.unionByName(self._search_large(points.where("items > 0"), largest, tile_rows))
+        if large is None:
+            return self._best(self._search_tiles(points, F.col("scope")))
+        points = points.join(large, "scope", "left")
+        found = self._search_tiles(points.where("items IS NULL"), F.col("scope"))
+        if largest := large.agg(F.max("items")).first()[0]:
+            found = found.unionByName(self._search_large(points.where("items > 0"), largest, tile_rows))
         return self._best(found)
 
     def _best(self, found: DataFrame) -> DataFrame:
@@ -79,17 +81,20 @@ class VectorSearch:
     def _search_large(self, points: DataFrame, largest: int, tile_rows: int) -> DataFrame:
         # A scope uses as many of the shared centres as suit its own size.
         points = points.select(*_POINT, F.ceil(F.sqrt("items")).alias("cells"))
-        items = points.where("NOT is_query")
         cells = min(math.ceil(math.sqrt(largest)), MAX_CELLS)
-        centres = fit_centres(items, cells, self.by_direction, max_passes=_CENTRE_PASSES)
-        needed = self._without_spare_copies(items).unionByName(points.where("is_query"))
-        placed = materialize(self._to_cells(needed, centres))
-
-        at_home = materialize(self._best(self._search_cells(placed, tile_rows)))
+        centres = rough_centres(points.where("NOT is_query"), cells, self.by_direction)
+        placed = materialize(self._to_cells(points, centres))
+        items, queries = placed.where("NOT is_query"), placed.where("is_query")
+        crowded = _oversized(placed, _CELL, tile_rows)
+        if crowded is not None:
+            items = materialize(self._without_spare_copies(items))
+            crowded = _oversized(items.unionByName(queries), _CELL, tile_rows)
+
+        at_home = materialize(self._best(self._search_cells(items.unionByName(queries), crowded, tile_rows)))
         bounds = at_home.where(F.col("place") == self.k).select(F.col("query_id").alias("id"), "distance")
-        bounded = placed.where("is_query").join(bounds, "id", "left").fillna(float(self.radius), ["distance"])
-        visits = materialize(self._to_cells(bounded, centres))
-        elsewhere = self._search_cells(placed.where("NOT is_query").unionByName(visits), tile_rows)
+        bounded = queries.join(bounds, "id", "left").fillna(float(self.radius), ["distance"])
+        visiting = items.unionByName(materialize(self._to_cells(bounded, centres)))
+        elsewhere = self._search_cells(visiting, _oversized(visiting, _CELL, tile_rows), tile_rows)
         return at_home.drop("place").unionByName(elsewhere)
 
     def _without_spare_copies(self, items: DataFrame) -> DataFrame:
@@ -124,23 +129,24 @@ class VectorSearch:
 
         return points.mapInArrow(place, T.StructType([*points.select(kept).schema]).add("cell", "long"))
 
-    def _search_cells(self, points: DataFrame, tile_rows: int) -> DataFrame:
-        """Search within cells. An oversized one is dealt into parts, and each query part meets each item part."""
+    def _search_cells(self, points: DataFrame, crowded: DataFrame | None, tile_rows: int) -> DataFrame:
+        """Search within cells. A crowded one is dealt into parts, and each query part meets each item part."""
+        if crowded is None:
+            return self._search_tiles(points, F.concat_ws("/", *_CELL))
 
         def parts(size: str, of_queries: bool) -> Column:
             number = F.greatest(F.ceil(F.col(size) / tile_rows), F.lit(1))
             own = F.array(F.pmod(F.xxhash64("id"), number))
             return F.explode(F.when(F.col("is_query") == of_queries, own).otherwise(F.sequence(F.lit(0), number - 1)))
 
-        tiles = (
-            points.join(materialize(_oversized(points, ["scope", "cell"], tile_rows)), ["scope", "cell"], "left")
+        dealt = (
+            points.join(crowded, _CELL, "left")
             .withColumn("query_part", parts("queries", True))
             .withColumn("item_part", parts("items", False))
-            .withColumn("tile", F.concat_ws("/", "cell", "query_part", "item_part", "scope"))
         )
-        return self._search_tiles(tiles)
+        return self._search_tiles(dealt, F.concat_ws("/", *_CELL, "query_part", "item_part"))
 
-    def _search_tiles(self, points: DataFrame) -> DataFrame:
+    def _search_tiles(self, points: DataFrame, tile: Column) -> DataFrame:
         k, radius, by_direction = self.k, self.radius, self.by_direction
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +154,7 @@ class VectorSearch:
                 yield _search_batch(batch, k, radius, by_direction)
 
         return (
-            points.select("tile", *_POINT[1:])
+            points.select(tile.alias("tile"), *_POINT[1:])
             .repartition(task_count(points.sparkSession), "tile")
             .sortWithinPartitions("tile", "is_query")
             .mapInArrow(search, "query_id bigint, item_id bigint, distance double, cosine double")
@@ -161,11 +167,12 @@ def _as_points(df: DataFrame, is_query: bool) -> DataFrame:
     return df.withColumns({**missing, "is_query": F.lit(is_query)}).select(*_POINT)
 
 
-def _oversized(points: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
+def _oversized(points: DataFrame, keys: list[str], tile_rows: int) -> DataFrame | None:
+    """The groups with more queries or items than a tile holds, if there are any."""
     sizes = points.groupBy(*keys).agg(
         F.count_if("is_query").alias("queries"), F.count_if(~F.col("is_query")).alias("items")
     )
-    return sizes.where(F.greatest("queries", "items") > tile_rows)
+    return lookup_table(sizes.where(F.greatest("queries", "items") > tile_rows))
 
 
 def _search_batch(batch: pa.RecordBatch, k: int, radius: float, by_direction: bool) -> pa.RecordBatch:

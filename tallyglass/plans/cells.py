@@ -12,12 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import is_finite, quoted
+from tallyglass.functions.columns import column, is_finite, quoted, wide_array
+
+# Up to this many columns, the generated code is short enough as it is.
+_NARROW = 24
 
 
 def cells(df: DataFrame, expressions: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The columns ``keep``, ``column_no`` (from 0) and ``value``, for SQL expressions of one type."""
-    return df.selectExpr(*map(quoted, keep), f"posexplode(array({', '.join(expressions)})) AS (column_no, value)")
+    row = wide_array(expressions) if len(expressions) > _NARROW else F.expr(f"array({', '.join(expressions)})")
+    # For an outer explode, Spark does not compute the array a second time to see whether it is empty.
+    each = F.posexplode_outer("_cells").alias("column_no", "value")
+    return df.select(*map(column, keep), row.alias("_cells")).select(*map(column, keep), each)
 
 
 def text_cells(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

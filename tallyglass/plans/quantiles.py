@@ -28,6 +28,6 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: M
     def quantile(p: float) -> Column:
         position = (F.col("count") - 1) * p
         below, above = at(F.floor(position)), at(F.ceil(position))
-        return below + (above - below) * (position - F.floor(position))
+        return F.least(below + (above - below) * (position - F.floor(position)), above)
 
     return placed.groupBy(*keys, "count").agg(*[quantile(p).alias(name) for name, p in quantiles.items()])

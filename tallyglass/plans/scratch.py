@@ -6,9 +6,13 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyglass.sources import folders
 
+# The most rows of a narrow table that are sent to every executor.
+BROADCAST_ROWS = 50_000
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names; only a local session may do without."""
@@ -37,3 +41,11 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     folders.remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def lookup_table(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
+    """Compute a narrow table once, for use in joins: broadcast when it is small, stored when not, None when empty."""
+    rows = df.limit(max_rows + 1).toArrow()
+    if len(rows) > max_rows:
+        return materialize(df)
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if len(rows) else None

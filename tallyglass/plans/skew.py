@@ -72,7 +72,7 @@ class HotKeys:
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
                 hot: HotKeys | None = None) -> DataFrame:
-    """Inner or left equi-join in which ``right`` has few rows per key and ``left`` may have very many.
+    """An inner, left, semi or anti join in which ``right`` has few rows per key and ``left`` any number.
 
     The left rows of each hot key are dealt out over all tasks, and only their partners are
     copied. Adaptive execution cannot do this itself when ``right`` comes straight from an

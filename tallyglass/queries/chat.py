@@ -46,8 +46,7 @@ def session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's sessions after the requests have been streamed in the order in which they were logged."""
     output = new_folder(spark, "user-sessions")
-    inbox = f"{output}/inbox"
-    replay(load(spark, data_dir, "chat_requests"), "logged_ts", inbox, partial(track_user_sessions, spark, inbox, output))
+    replay(load(spark, data_dir, "chat_requests"), "logged_ts", partial(track_user_sessions, spark, output=output))
     return user_sessions(spark, output).drop("closed")
 
 

@@ -15,7 +15,7 @@ from tallyglass.sources.tables import load
 def document_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most relevant documents for each question."""
     words = search.question_words(load(spark, data_dir, "benchmark"))
-    index = search.build_index(load(spark, data_dir, "documents"), only_words=words)
+    index = search.build_index(load(spark, data_dir, "documents"), for_words=words)
     return search.search(index, words).select("item_id", "place", "doc_id", "score")
 
 
@@ -42,6 +42,12 @@ def document_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.join(vectors, "text_id").select(*keyed.columns, "embedding")
 
 
+def document_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each question, the five documents whose stored vectors are most similar to its own."""
+    questions, documents = load(spark, data_dir, "benchmark"), load(spark, data_dir, "documents")
+    return jobs.similar_documents(spark, questions, documents, new_folder(spark, "embeddings"))
+
+
 _WEIGHTS = r"""occurrences AS (
     SELECT doc_id, source, unnest(regexp_extract_all(lower(text), '[\pL\pN]+')) AS word FROM documents
 ), weights AS MATERIALIZED (

@@ -92,8 +92,8 @@ def analysis_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly windows per processor type, after the payments have been streamed in the order received."""
     output = new_folder(spark, "window-metrics")
-    inbox = f"{output}/inbox"
-    replay(load(spark, data_dir, "card_auths"), "received_ts", inbox, partial(payments.track_window_metrics, spark, inbox, output))
+    auths = load(spark, data_dir, "card_auths").select(*payments.WINDOW_INPUTS)
+    replay(auths, "received_ts", partial(payments.track_window_metrics, spark, output=output))
     return payments.window_metrics(spark, output)
 
 

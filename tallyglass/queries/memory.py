@@ -35,9 +35,9 @@ def stream_memory_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """The memories that are added when the questions are streamed in the order in which they were logged."""
     requests, memories = _requests_and_memories(spark, data_dir)
     output = new_folder(spark, "memories")
-    inbox, store = f"{output}/inbox", f"{output}/store"
+    store = f"{output}/store"
     memories.write.parquet(store)
-    replay(requests, "logged_ts", inbox, partial(save_memory_stream, spark, inbox, store, f"{output}/checkpoint"))
+    replay(requests, "logged_ts", partial(save_memory_stream, spark, store=store, checkpoint=f"{output}/checkpoint"))
     return jobs.read_store(spark, store).where("request_id IS NOT NULL").drop("id")
 
 

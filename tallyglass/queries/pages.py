@@ -33,6 +33,6 @@ def page_product_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each crawl's own prompt asks for, read from the shop's home page."""
     crawls = load(spark, data_dir, "scrapes").where("page_text IS NOT NULL")
-    home_pages = crawls.select("request_id", "website_url", "user_prompt", "page_text").distinct()
+    home_pages = crawls.select("request_id", "website_url", "user_prompt", "page_text")
     extracted = extraction.extract(extraction.markdown_content(home_pages, "page_text"), F.col("user_prompt"))
-    return extracted.selectExpr("request_id", "website_url", *_RESULT_COLUMNS)
+    return extracted.selectExpr("request_id", "website_url", *_RESULT_COLUMNS).distinct()

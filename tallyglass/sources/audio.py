@@ -7,27 +7,23 @@
 from __future__ import annotations
 
 import io
-import uuid
+import struct
 import wave
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.plans.batches import at_most
 from tallyglass.plans.expand import expand
-from tallyglass.plans.skew import task_count
-from tallyglass.sources.tables import folder_name
+from tallyglass.sources.files import write_whole_files
 
 BLOCK_SECONDS = 5
 BLOCK_COLUMNS = "block_no int, sample_rate int, frames bigint, samples binary"
 # Blocks are large, so few of them make a batch.
 BLOCKS_PER_BATCH = 32
 _FULL_SCALE = 32767
+_HEADER_LAYOUT = "<4sI8sIHHIIHH4sI"
 
 
 def read_wav(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,25 +51,14 @@ def read_wav(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_wav(blocks: DataFrame, folder: str) -> DataFrame:
-    """Stream each recording's blocks into ``<rec_id>.wav`` when the result, which lists the files, is computed.
+    """Write each recording as the 16-bit mono file ``<rec_id>.wav``, and return the list of files."""
+    packed = blocks.select("rec_id", "block_no", F.struct("block_no", "sample_rate", "frames", "samples").alias("block"))
+    encoded = expand(packed, "block", _encode, "content binary", BLOCKS_PER_BATCH)
+    return write_whole_files(encoded, folder, F.format_string("%s.wav", "rec_id"), F.col("content"), F.col("block_no"))
 
-    Spark has no writer for binary files, so tasks write through Arrow's file systems. Each file is
-    moved into place when it is whole, which makes it safe to run a task again.
-    """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(folder.replace("s3a://", "s3://"))
-        file_system.create_dir(root)
-        rows = (row for batch in at_most(batches, BLOCKS_PER_BATCH) for row in batch.to_pylist())
-        for (rec_id, rate, frames), parts in groupby(rows, lambda row: (row["rec_id"], row["sample_rate"], row["frames"])):
-            name, draft = f"{folder_name(str(rec_id))}.wav", f"{root}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft) as stream, wave.open(stream, "wb") as file:
-                file.setparams((1, 2, rate, frames, "NONE", ""))
-                for part in parts:
-                    pcm = np.frombuffer(part["samples"], np.float32).clip(-1, 1) * _FULL_SCALE
-                    file.writeframesraw(pcm.round().astype("<i2").tobytes())
-            file_system.move(draft, f"{root}/{name}")
-            yield pa.record_batch({"rec_id": [rec_id], "duration_s": [frames / rate], "file": [name]})
 
-    in_order = blocks.repartition(task_count(blocks.sparkSession), "rec_id").sortWithinPartitions("rec_id", "block_no")
-    return in_order.mapInArrow(write, f"rec_id {dict(blocks.dtypes)['rec_id']}, duration_s double, file string")
+def _encode(block: dict) -> Iterator[tuple]:
+    pcm = (np.frombuffer(block["samples"], np.float32).clip(-1, 1) * _FULL_SCALE).round().astype("<i2").tobytes()
+    rate, size = block["sample_rate"], 2 * block["frames"]
+    header = struct.pack(_HEADER_LAYOUT, b"RIFF", 36 + size, b"WAVEfmt ", 16, 1, 1, rate, 2 * rate, 2, 16, b"data", size)
+    yield (pcm if block["block_no"] else header + pcm,)

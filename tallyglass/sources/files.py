@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.plans.skew import task_count
+from tallyglass.sources import folders
+from tallyglass.sources.tables import folder_name, replace_table, replacing_writer
+
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -15,30 +24,50 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 # The default format keeps only milliseconds.
-JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def replace_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder ``path`` with CSV that has a header, and return the rows as they read back."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    replacing_writer(df, path).options(**_CSV_OPTIONS).csv(path)
     return df.sparkSession.read.schema(df.schema).options(**_CSV_OPTIONS).csv(path)
 
 
 def replace_json(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder ``path`` with JSON lines, and return the rows as they read back."""
-    df.write.mode("overwrite").options(**JSON_WRITE_OPTIONS).json(path)
+    replacing_writer(df, path).options(**_JSON_WRITE_OPTIONS).json(path)
     return df.sparkSession.read.schema(df.schema).json(path)
 
 
-def replace_text_files(df: DataFrame, path: str, key: str, line: Column, order: Sequence[str] = ()) -> None:
-    """Write one UTF-8 file per key, in ``path/key=.../``, from its lines in the given order.
+def write_whole_files(df: DataFrame, folder: str, name: Column, content: Column, order: Column | None = None) -> DataFrame:
+    """Write or replace one file per ``name``, from its rows' text or bytes in the given order.
+
+    The files are listed, with ``name`` and ``bytes``, in the returned table ``<folder>_files``.
 
-    The lines are sorted, on disk if need be, and streamed into the file; no file is built in memory.
+    Spark's writers cannot name their files, so tasks write through Arrow's file systems. Pieces
+    are sorted, on disk if need be, and streamed, so no file has to fit in memory. A file is moved
+    into place when it is whole, which makes it safe to run a task again.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    lines = df.select(key, *order, line.alias("line")).repartition(cores, key).sortWithinPartitions(key, *order)
-    writer = lines.select(key, "line").write.mode("overwrite").partitionBy(key)
-    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(path)
+    spark = df.sparkSession
+    address = folders.full_address(spark, folder).replace("s3a://", "s3://")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(address)
+        file_system.create_dir(root)
+        pieces = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["content"]))
+        for file_name, rows in groupby(pieces, itemgetter(0)):
+            draft = f"{root}/.{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
+                size = sum(stream.write(piece.as_buffer()) for _, piece in rows)
+            file_system.move(draft, f"{root}/{folder_name(file_name)}")
+            yield pa.record_batch({"name": [folder_name(file_name)], "bytes": [size]})
+
+    in_order = (
+        df.select(name.alias("name"), content.cast("binary").alias("content"), F.lit(0 if order is None else order).alias("place"))
+        .repartition(task_count(spark), "name")
+        .sortWithinPartitions("name", "place")
+    )
+    return replace_table(in_order.mapInArrow(write, "name string, bytes bigint"), f"{folder.rstrip('/')}_files")
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:

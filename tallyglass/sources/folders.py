@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -33,16 +34,42 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host of its storage, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
     file_system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft)
-    try:
+    with closing(file_system.create(draft)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
-    if not file_system.rename(draft, _locate(spark, path)[1]):
-        raise OSError(f"could not create {path}")
+    move(spark, draft.toString(), path)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Put a file or folder that this run has written in its place."""
+    file_system, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"could not create {new_path}")
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but a table that Spark wrote, so that a slip cannot wipe other data."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    names = [entry.rsplit("/", 1)[1] for entry in glob(spark, f"{path}/*")]
+    if is_file(spark, path) or not all(name.startswith(("part-", "_", ".")) or "=" in name for name in names):
+        raise ValueError(f"{path} holds something other than a table, and is not replaced")
 
 
 def remove_at_exit(spark: SparkSession, path: str) -> None:

@@ -1,18 +1,23 @@
-"""Versioned storage for fitted models."""
+"""Versioned storage for fitted classifiers."""
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
+from pyspark.sql import SparkSession
 
+from tallyglass.operators.classifiers import Classifier, Features
 from tallyglass.sources import folders
 from tallyglass.sources.tables import folder_name
 
 _CARD = "card.json"
+_MODEL_KINDS = {
+    kind.__name__: kind for kind in (LogisticRegressionModel, DecisionTreeRegressionModel, RandomForestRegressionModel)
+}
 
 
 @dataclass(frozen=True)
@@ -23,8 +28,7 @@ class ModelRegistry:
     path: str
 
     def versions(self) -> list[str]:
-        cards = folders.glob(self.spark, f"{self.path}/*/{_CARD}")
-        return [unquote(card.split("/")[-2]) for card in cards]
+        return [unquote(card.split("/")[-2]) for card in folders.glob(self.spark, f"{self.path}/*/{_CARD}")]
 
     def next_version(self) -> str:
         numbers = [int(version[1:]) for version in self.versions() if version[0] == "v" and version[1:].isdigit()]
@@ -33,20 +37,24 @@ class ModelRegistry:
     def folder(self, version: str) -> str:
         return f"{self.path}/{folder_name(version)}"
 
-    def stage(self, model: PipelineModel, version: str) -> PipelineModel:
-        """Save a model that is not registered yet, and return it as it loads back."""
+    def stage(self, classifier: Classifier, version: str) -> Classifier:
+        """Save a classifier under a version that is not registered yet, and return it as it loads back."""
         if version in self.versions():
             raise ValueError(f"model version {version} is already registered")
-        model.write().overwrite().save(f"{self.folder(version)}/model")
+        classifier.model.write().overwrite().save(f"{self.folder(version)}/model")
+        inputs = {"kind": type(classifier.model).__name__, **asdict(classifier.features)}
+        folders.write_text(self.spark, f"{self.folder(version)}/model/features.json", json.dumps(inputs))
         return self.load(version)
 
     def register(self, version: str, **facts: object) -> None:
         """Complete a staged version with its settings and quality."""
-        folders.write_text(self.spark, f"{self.folder(version)}/{_CARD}", json.dumps({"version": version, **facts}, default=str))
+        folders.write_text(self.spark, f"{self.folder(version)}/{_CARD}", json.dumps({"version": version, **facts}))
 
-    def load(self, version: str) -> PipelineModel:
-        return PipelineModel.load(f"{self.folder(version)}/model")
+    def load(self, version: str) -> Classifier:
+        inputs = json.loads(folders.read_text(self.spark, f"{self.folder(version)}/model/features.json"))
+        model = _MODEL_KINDS[inputs.pop("kind")].load(f"{self.folder(version)}/model")
+        return Classifier(Features(**inputs), model)
 
-    def cards(self) -> DataFrame:
-        """One row for each registered version."""
-        return self.spark.read.json([f"{self.folder(version)}/{_CARD}" for version in self.versions()])
+    def card(self, version: str) -> dict:
+        """What was registered about a version."""
+        return json.loads(folders.read_text(self.spark, f"{self.folder(version)}/{_CARD}"))

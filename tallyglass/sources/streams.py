@@ -19,14 +19,19 @@ BATCH_BYTES_SETTING = "spark.tallyglass.batchBytes"
 DEFAULT_BATCH_BYTES = 64 << 30
 
 
-def read_file_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet files at ``path``, present and future, oldest first, in batches of bounded size."""
+def read_file_stream(spark: SparkSession, path: str, schema: str, order_matters: bool = False) -> DataFrame:
+    """The Parquet files at ``path``, present and future, in batches of bounded size.
+
+    Files that land together have no order among them, so when ``order_matters`` a batch takes all new ones.
+    """
     if folders.is_file(spark, path):
         # A stream cannot start from a single file, but it can from a pattern that matches only that file.
         parent, name = path.rsplit("/", 1)
         path = f"{parent}/{{{name}}}"
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if not order_matters:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    return reader.parquet(path)
 
 
 def topic_folder(broker: str, topic: str) -> str:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -54,11 +54,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) ->
     return spark.read.schema(schema).parquet(path) if folders.exists(spark, path) else empty_table(spark, schema)
 
 
+def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the whole table at ``path``, which must hold nothing else."""
+    folders.check_replaceable(df.sparkSession, path)
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def replace_table(df: DataFrame, location: str) -> DataFrame:
     """Make ``df`` the whole content and schema of a table, and return the stored rows."""
     spark = df.sparkSession
     if "/" in location:
-        df.write.mode("overwrite").parquet(location)
+        replacing_writer(df, location).parquet(location)
         return spark.read.schema(df.schema).parquet(location)
     df.write.mode("overwrite").saveAsTable(location)
     return spark.table(location)
@@ -77,20 +83,20 @@ def folder_name(name: str) -> str:
 
 
 def not_yet_stored(rows: DataFrame, path: str, key: Sequence[str], near: str | None = None) -> DataFrame:
-    """The rows whose non-null ``key`` is not in the table at ``path``.
+    """One of the rows for each non-null ``key`` that the table at ``path`` lacks.
 
     ``near`` names a non-null column that is equal in rows of equal key and that files are roughly
     sorted by, such as a time. Only stored files that overlap the new rows in it are then read.
     """
-    spark = rows.sparkSession
+    spark, distinct = rows.sparkSession, rows.dropDuplicates(list(key))
     if not folders.exists(spark, path):
-        return rows
+        return distinct
     stored = spark.read.schema(rows.schema).parquet(path)
     if near:
         bounds = rows.agg(F.min(near).cast("string"), F.max(near).cast("string")).first()
         low, high = (F.lit(bound).cast(rows.schema[near].dataType) for bound in bounds)
         stored = stored.where(F.col(near).between(low, high))
-    return rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
+    return distinct.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
 
 
 def append_new(rows: DataFrame, path: str, key: Sequence[str], near: str | None = None) -> None:
@@ -99,7 +105,7 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str], near: str | None
     What is missing is decided from the table itself, so a write that was repeated or broken
     off half-way is completed and nothing is doubled.
     """
-    not_yet_stored(rows.dropDuplicates(list(key)), path, key, near).write.mode("append").parquet(path)
+    not_yet_stored(rows, path, key, near).write.mode("append").parquet(path)
 
 
 def first_seen(rows: DataFrame, ledger: str, load: str, key: Sequence[str], near: str | None = None) -> DataFrame:

@@ -17,6 +17,8 @@ from tallyglass.sources.streams import read_file_stream, read_topic
 from tallyglass.sources.tables import Source, append_new, first_seen, read_or_empty, read_table, replace_table
 from tallyglass.streaming.runner import for_each_load, without_copies
 
+WINDOW_INPUTS = ("auth_id", "auth_ts", "received_ts", "processor_type", "approval_status", "amount")
+
 _WINDOWS = f"""
     window_start timestamp_ntz, processor_type string, window_end timestamp_ntz,
     auths bigint, approved bigint, amount {AMOUNT_TOTAL_TYPE}
@@ -62,9 +64,7 @@ def track_window_metrics(spark: SparkSession, source: str, output: str, *, width
     their number is reported as the metric ``late_rows`` in the query's progress.
     """
     windows = _window_table(spark, output)
-    auths = read_file_stream(spark, source, CARD_AUTHS).select(
-        "auth_id", "auth_ts", "received_ts", "processor_type", "approval_status", "amount"
-    )
+    auths = read_file_stream(spark, source, CARD_AUTHS, order_matters=True).select(*WINDOW_INPUTS)
     late = is_late("auth_ts", "received_ts", lateness)
 
     def store(batch: DataFrame, load: str) -> None:

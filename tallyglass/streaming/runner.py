@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyglass.functions.times import epoch_micros
+from tallyglass.plans.scratch import new_folder
+from tallyglass.sources import folders
+
+_ROWS_PER_DELIVERY = 2_000_000_000
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -46,11 +50,19 @@ def without_copies(stream: DataFrame, key: str, arrived: str, disorder: str) ->
     return timed.withWatermark("_arrived", disorder).dropDuplicates([key, "_arrived"]).drop("_arrived")
 
 
-def replay(table: DataFrame, arrived: str, inbox: str, job: Callable[[], StreamingQuery], deliveries: int = 2) -> None:
-    """Backfill: deliver a table to ``inbox`` in order of arrival, and run ``job`` after each delivery."""
-    arrival = epoch_micros(F.col(arrived))
-    first, last = (bound or 0 for bound in table.agg(F.min(arrival), F.max(arrival)).first())
-    span = (last - first) // deliveries + 1
-    for begin in range(first, last + 1, span):
-        table.where(arrival.between(begin, begin + span - 1)).write.mode("append").parquet(inbox)
-        job().awaitTermination()
+def replay(table: DataFrame, arrived: str, job: Callable[[str], StreamingQuery]) -> None:
+    """Backfill: deliver a table in order of arrival, and after each delivery run ``job`` on the inbox.
+
+    The table is cut by time in one pass, into at least two deliveries of bounded average size.
+    """
+    spark, arrival = table.sparkSession, epoch_micros(F.col(arrived))
+    rows, first, last = table.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+    if not rows:
+        return
+    folder, deliveries = new_folder(spark, "replay"), max(2, rows // _ROWS_PER_DELIVERY)
+    number = F.floor((arrival - first) / (last - first + 1) * deliveries)
+    table.withColumn("delivery", F.format_string("%06d", number)).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    folders.remove_at_exit(spark, folder)
+    for place, delivery in enumerate(folders.glob(spark, f"{folder}/waiting/delivery=*")):
+        folders.move(spark, delivery, f"{folder}/inbox/{place}")
+        job(f"{folder}/inbox/*").awaitTermination()

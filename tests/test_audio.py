@@ -50,7 +50,7 @@ def test_separation_keeps_a_tone_and_drops_clicks():
 
 def test_enhancing_in_blocks_equals_enhancing_the_whole_recording(spark, library, tmp_path):
     files = enhance_recordings(spark, str(library), str(tmp_path))
-    assert_rows(files, [("song", 15.5, "song.wav"), ("silence", 0.5, "silence.wav")])
+    assert_rows(files, [(name, (library / name).stat().st_size) for name in ("song.wav", "silence.wav")])
     whole = harmonic_part(pre_emphasize(samples_of(library / "song.wav")), RATE)
     np.testing.assert_allclose(samples_of(tmp_path / "audio" / "song.wav"), whole / np.abs(whole).max(), atol=1e-4)
     assert not samples_of(tmp_path / "audio" / "silence.wav").any()

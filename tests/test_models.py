@@ -42,7 +42,7 @@ def meets(rows, conditions):
     return met
 
 
-def test_ties_count_half_in_the_area_under_the_curve(spark, either_plan):
+def test_ties_count_half_in_the_area_under_the_curve(spark):
     scores = [("a", 1.0, 0.9), ("a", 1.0, 0.5), ("a", 0.0, 0.5), ("a", 0.0, 0.1), ("a", None, 0.7), ("b", 1.0, 0.3)]
     assert_rows(area_under_roc(table(spark, "key string, label double, probability double", scores), ["key"]), [("a", 0.875), ("b", None)])
 
@@ -104,7 +104,8 @@ def test_the_best_decline_model_on_validation_is_registered(spark, large_data_di
     assert {row[1:4] for row in candidates} == {((months < 5).sum(), (months == 5).sum(), (months > 5).sum())}
     (chosen,) = [row for row in candidates if row.chosen]
     assert chosen.validation_auc == max(row.validation_auc for row in candidates) and chosen.test_auc >= 0.72
-    assert_rows(ModelRegistry(spark, str(tmp_path)).cards().select("version", "model", "test_auc"), [("v0001", chosen.model, chosen.test_auc)])
+    card = ModelRegistry(spark, str(tmp_path)).card("v0001")
+    assert (card["model"], card["test_auc"]) == (chosen.model, chosen.test_auc)
 
 
 def test_the_forecast_beats_the_overall_rate(spark, large_data_dir, auths):

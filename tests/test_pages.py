@@ -64,8 +64,8 @@ def test_odd_markup(spark):
         None: (None, None, [], []),
         "<HEAD><Title> a&amp;amp;\xa0b </TITLE><BODY>x<!-- <a href=no> -->y<title>2</title>": ("a&amp; b", "x y 2", [], []),
         "<head><meta x><title>t</title><p>1 < 2<script>'</p><a href=no>'</script >z<style>open": ("t", "1 < 2 z", [], []),
-        """<header>h</header><a title="a>b href=no" HREF='?a&amp;b'>l<a href=""><a href=/x><a name=x><abbr href=no>""": (
-            None, "h l", ["", "/x", "?a&b"], [],
+        """<header>h</header><a title="a>b href=no" HREF='?a&amp;b&reg=1'>l<a href=""><a href=/x><a name=x><abbr href=no>""": (
+            None, "h l", ["", "/x", "?a&b&reg=1"], [],
         ),
         '<img alt="<!--">Me@X.org, me@x.org+b@y.de a@b <!-- open': (None, "Me@X.org, me@x.org+b@y.de a@b", [], ["+b@y.de", "me@x.org"]),
         "&lt;b&gt; &#65;<i>&am</i>p;": (None, "<b> A &am p;", [], []),

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from tallyglass.jobs.documents import answer_questions, embed_texts, index_documents, read_index
-from tallyglass.operators.embeddings import model_encoder
+from tallyglass.operators.embeddings import hashing_encoder, model_encoder
 from tallyglass.operators.search import question_words, search
 from tallyglass.queries import documents as queries
+from tallyglass.sources.tables import load
 from tests.support import assert_matches_sql, assert_rows, read_rows, table
 
 DOCUMENTS = "doc_id bigint, source string, text string"
@@ -63,3 +64,15 @@ def test_hashed_vectors_bring_texts_with_shared_words_together(spark, data_dir):
     shared = [len(messages[first] & messages[no]) / len(messages[first] | messages[no]) for no in others]
     assert np.linalg.norm(vectors["memories", first]) == pytest.approx(1, abs=1e-6)
     assert np.corrcoef(similarity, shared)[0, 1] > 0.7
+
+
+def test_vector_search_returns_the_most_similar_documents(spark, data_dir):
+    questions, documents = (
+        {row[0]: row.embedding for row in hashing_encoder().encode(load(spark, data_dir, name).dropna()).collect()}
+        for name in ("benchmark", "documents")
+    )
+    stored, found = np.array(list(documents.values())), queries.document_vector_search(spark, data_dir).collect()
+    assert len(found) == 5 * len(questions)
+    for item_id, place, doc_id, cosine in found:
+        assert cosine == pytest.approx(np.dot(questions[item_id], documents[doc_id]), abs=1e-6)
+        assert cosine == pytest.approx(np.sort(stored @ questions[item_id])[-place], abs=1e-6)

@@ -14,7 +14,7 @@ from tallyglass.sources import database
 from tallyglass.sources.files import replace_csv, replace_json
 from tallyglass.sources.merged import MergedTable
 from tallyglass.sources.schemas import MEMORIES
-from tallyglass.sources.tables import append_new, first_seen, replace_dataset_rows
+from tallyglass.sources.tables import append_new, first_seen, replace_dataset_rows, replace_table
 from tests.support import assert_rows, at, table, write_rows
 
 COUNTS = "key string, n bigint"
@@ -75,6 +75,14 @@ def test_replacing_a_dataset_leaves_the_others(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path)), [("x", 1, "a b/ü"), ("y", 2, "other")])
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ValueError, match="not replaced"):
+            replace_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize("write", [replace_csv, replace_json])
 def test_text_formats_read_back_unchanged(spark, tmp_path, write):
     rows = [(' a,"b"\nü ', 0.1 + 0.2), (None, float("nan")), ("c", float("-inf")), ("d", None)]

@@ -22,11 +22,11 @@ def test_only_segments_that_are_both_wordy_and_long_are_split(spark):
 
 
 def test_subtitle_files_equal_the_result_and_are_replaced(spark, tmp_path):
-    write_subtitles(spark, table(spark, TIMED_TEXT, [(9, 0, 0.0, 1.0, "old")]), str(tmp_path))
+    write_subtitles(spark, table(spark, TIMED_TEXT, [(1, 0, 0.0, 1.0, "old " * 99)]), str(tmp_path))
     segments = table(spark, TIMED_TEXT, [(1, 7, 0.5, 1.001, "größer"), (1, 2, 3661.2567, 360000.0, "two\nlines")])
     srt = "1\n01:01:01,256 --> 100:00:00,000\ntwo\nlines\n\n2\n00:00:00,500 --> 00:00:01,000\ngrößer\n\n"
     assert_rows(write_subtitles(spark, segments, str(tmp_path)), [(1, 2, srt)])
-    assert {file.parent.name: file.read_bytes() for file in tmp_path.glob("srt/*/part-*")} == {"rec_id=1": srt.encode()}
+    assert {file.name: file.read_bytes() for file in tmp_path.glob("srt/*")} == {"1.srt": srt.encode()}
 
 
 def test_context_crosses_blocks_but_never_recordings(spark, either_plan):
