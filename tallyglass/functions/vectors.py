@@ -18,5 +18,7 @@ def lengths(matrix: np.ndarray) -> np.ndarray:
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """From each left row to each right row, by one matrix product: fast, but off in the last digits."""
-    squares = (left * left).sum(axis=1)[:, None] + (right * right).sum(axis=1) - 2 * (left @ right.T)
+    squares = -2 * left @ right.T
+    squares += np.vecdot(left, left)[:, None]
+    squares += np.vecdot(right, right)
     return np.maximum(squares, 0, out=squares)

@@ -30,7 +30,7 @@ RULES_PER_SCAN = 500
 def rule_listing(rules: DataFrame) -> DataFrame:
     """The rules as they are displayed, most confident first."""
     confidence = F.when(is_finite(F.col("confidence")), F.col("confidence"))
-    ranked = rules.withColumn("doubt", F.coalesce(-confidence, F.lit(1e308)))
+    ranked = rules.withColumn("doubt", F.coalesce(-confidence, F.lit(float("inf"))))
     placed = GroupOrder.of(ranked, [], ["doubt", "rule_id"]).scan(ranked, place=row_number())
     bullets = F.transform("conditions", lambda condition: F.concat(F.lit("- "), condition))
     return placed.select(

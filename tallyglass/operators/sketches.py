@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import column, quoted
+from tallyglass.functions.columns import column, is_finite, quoted, wide_array
 from tallyglass.functions.times import month_of
 from tallyglass.plans.cells import by_column_no, cells
 from tallyglass.plans.skew import task_count
@@ -22,26 +22,33 @@ _QUANTILE_SKETCH_SIZE = 8192
 _COUNTERS_PER_ERROR = 8
 
 
-def _distinct_sketch(name: str) -> str:
-    return f"hll_sketch_agg(IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)})), {_LG_REGISTERS})"
+def _digest(name: str) -> str:
+    """SQL for a column's values as 64-bit hashes, which a sketch takes whatever the column's type."""
+    return f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
 
 
 def approximate_profile(df: DataFrame, time: str, measures: Sequence[str]) -> DataFrame:
     """Per column and month of ``time``, and overall: non-null values, distinct values, median and 99th percentile."""
 
-    def sketches(name: str) -> str:
-        number = f"double({quoted(name)})"
-        ranks = f"kll_sketch_agg_double(IF(abs({number}) < double('inf'), {number}, NULL), {_QUANTILE_SKETCH_SIZE})"
-        return f"""struct(count({quoted(name)}) AS non_null, {_distinct_sketch(name)} AS distinct_values,
-                          {ranks if name in measures else "binary(NULL)"} AS ranks) AS {quoted(name)}"""
+    def sketches(no: int, name: str) -> Column:
+        digest, ranks = F.col("_digests")[no], F.lit(None).cast("binary")
+        if name in measures:
+            number = column(name).cast("double")
+            ranks = F.kll_sketch_agg_double(F.when(is_finite(number), number), _QUANTILE_SKETCH_SIZE)
+        distinct = F.hll_sketch_agg(digest, _LG_REGISTERS)
+        return F.struct(F.count(digest).alias("non_null"), distinct.alias("distinct_values"), ranks.alias("ranks"))
 
     def quantile(share: float) -> Column:
         return F.when(F.kll_sketch_get_n_double("ranks") > 0, F.kll_sketch_get_quantile_double("ranks", F.lit(share)))
 
     # Each month is sketched in several parts, so that no task has to merge what all others made of it.
     part = F.spark_partition_id() % task_count(df.sparkSession)
-    monthly = df.groupBy(month_of(column(time)).alias("_month"), part).agg(*map(F.expr, map(sketches, df.columns)))
-    period = F.when(F.grouping("_month") == 1, WHOLE_PERIOD).otherwise(F.substring(F.col("_month").cast("string"), 1, 7))
+    monthly = (
+        df.withColumn("_digests", wide_array(list(map(_digest, df.columns))))
+        .groupBy(month_of(column(time)).alias("_month"), part)
+        .agg(*[sketches(no, name).alias(name) for no, name in enumerate(df.columns)])
+    )
+    period = F.when(F.grouping("_month") == 1, WHOLE_PERIOD).otherwise(F.col("_month").cast("string").substr(1, 7))
     # Monthly sketches merge into the overall one, so no row is sketched twice.
     return (
         cells(monthly, list(map(quoted, df.columns)), keep=["_month"])
@@ -73,10 +80,11 @@ def heavy_hitters(df: DataFrame, key: str, reach: str, min_share: float = 0.005,
     sketch = F.expr(f"approx_top_k({quoted(key)}, {most}, {counters})")
     total, frequent = df.coalesce(task_count(df.sparkSession)).agg(F.count("*"), sketch).first()
     candidates = [entry["item"] for entry in frequent if entry["count"] >= (min_share - error) * total]
+    reached = F.hll_sketch_estimate(F.hll_sketch_agg(F.expr(_digest(reach)), _LG_REGISTERS))
     return (
         df.where(column(key).isin(candidates))
         .groupBy(column(key))
-        .agg(F.count("*").alias("row_estimate"), F.hll_sketch_estimate(F.expr(_distinct_sketch(reach))).alias("reach_estimate"))
+        .agg(F.count("*").alias("row_estimate"), reached.alias("reach_estimate"))
         .where(F.col("row_estimate") >= (min_share - error / 2) * total)
         .withColumn("total_rows", F.lit(total).cast("long"))
     )

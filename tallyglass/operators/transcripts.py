@@ -69,7 +69,7 @@ def split_captions(spoken: DataFrame, max_words: int = 7, max_seconds: float = 3
 
 def caption_order(rows: DataFrame) -> GroupOrder:
     """The order of captions within recordings; ``rows`` may be the captions or their segments."""
-    return GroupOrder.of(rows, ["rec_id"], ["seq", "chunk_no"])
+    return GroupOrder.of(rows.withColumn("chunk_no", F.lit(0)), ["rec_id"], ["seq", "chunk_no"])
 
 
 def caption_context(captions: DataFrame, order: GroupOrder | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ MAX_CELLS = 4096
 
 _POINT = ("scope", "is_query", "id", "vector", "time", "tie")
 _CELL = ["scope", "cell"]
-_DOUBLES_PER_STEP = 1 << 24
+_PAIRS_PER_PRODUCT = 1 << 20
 # More than the relative error of a distance that is taken from a matrix product.
 _ROUNDING = 1e-10
 
@@ -178,41 +178,46 @@ def _oversized(points: DataFrame, keys: list[str], tile_rows: int) -> DataFrame
 def _search_batch(batch: pa.RecordBatch, k: int, radius: float, by_direction: bool) -> pa.RecordBatch:
     """Search every tile of a batch in which each tile's items come before its queries."""
     vectors = as_matrix(batch["vector"], by_direction)
-    ids, time, tie, is_query = (batch[name].to_numpy(zero_copy_only=False) for name in ("id", "time", "tie", "is_query"))
+    ids, is_query = batch["id"].to_numpy().astype(np.int64), batch["is_query"].to_numpy(zero_copy_only=False)
     # A rank by time in which an item is lower than a query exactly when it is strictly earlier.
-    turn = np.argsort(np.lexsort((~is_query, tie, time)))
+    turn = np.argsort(np.lexsort((~is_query, batch["tie"].to_numpy(), batch["time"].to_numpy())))
+
     pairs, ends = [np.empty((2, 0), np.int64)], group_ends(batch, "tile")
     for start, end in zip([0, *ends], ends):
-        first_query = end - np.count_nonzero(is_query[start:end])
-        if first_query > start:
-            items = np.arange(start, first_query)
-            step = max(1, _DOUBLES_PER_STEP // (len(items) * vectors.shape[1]))
-            for low in range(first_query, end, step):
-                pairs.append(_closest(np.arange(low, min(low + step, end)), items, vectors, ids, turn, k, radius))
+        items = slice(start, end - np.count_nonzero(is_query[start:end]))
+        if items.stop == start:
+            continue
+        step = max(1, _PAIRS_PER_PRODUCT // (items.stop - start))
+        for first in range(items.stop, end, step):
+            queries = slice(first, min(first + step, end))
+            visible = turn[items] < turn[queries, None]
+            pairs.append(_closest(vectors[queries], vectors[items], ids[items], visible, k, radius) + [[first], [start]])
+
     query, item = np.concatenate(pairs, axis=1)
-    scale = lengths(vectors[query]) * lengths(vectors[item])
-    cosine = (vectors[query] * vectors[item]).sum(axis=1) / np.where(scale > 0, scale, 1)
+    asked, found = vectors[query], vectors[item]
+    scale = lengths(asked) * lengths(found)
     return pa.record_batch({
-        "query_id": ids[query].astype(np.int64),
-        "item_id": ids[item].astype(np.int64),
-        "distance": lengths(vectors[query] - vectors[item]),
-        "cosine": pa.array(cosine, mask=scale == 0),
+        "query_id": ids[query],
+        "item_id": ids[item],
+        "distance": lengths(asked - found),
+        "cosine": pa.array((asked * found).sum(axis=1) / np.where(scale > 0, scale, 1), mask=scale == 0),
     })
 
 
-def _closest(queries: np.ndarray, items: np.ndarray, vectors: np.ndarray, ids: np.ndarray, turn: np.ndarray,
-             k: int, radius: float) -> np.ndarray:
+def _closest(asked: np.ndarray, stored: np.ndarray, ids: np.ndarray, visible: np.ndarray, k: int,
+             radius: float) -> np.ndarray:
     """Row numbers of each query and its best items: shortlisted by a matrix product, then measured exactly."""
-    asked, stored = vectors[queries], vectors[items]
-    visible = turn[items] < turn[queries, None]
     rough = np.where(visible, squared_distances(asked, stored), np.inf)
-    last = min(k, len(items)) - 1
+    last = min(k, len(stored)) - 1
     limit = np.minimum(np.partition(rough, last, axis=1)[:, last], radius**2)
     slack = _ROUNDING * (lengths(asked) + lengths(stored).max()) ** 2
     row, column = np.nonzero(visible & (rough <= (limit + slack)[:, None]))
 
-    distance = lengths(asked[row] - stored[column])
-    order = np.lexsort((ids[items[column]], distance, row))
+    distance = np.empty(len(row))
+    for first in range(0, len(row), ROWS_PER_PRODUCT):
+        part = slice(first, first + ROWS_PER_PRODUCT)
+        distance[part] = lengths(asked[row[part]] - stored[column[part]])
+    order = np.lexsort((ids[column], distance, row))
     place = np.arange(len(row)) - np.searchsorted(row, row)
     best = order[(place < k) & (distance[order] <= radius)]
-    return np.stack([queries[row[best]], items[column[best]]])
+    return np.stack([row[best], column[best]])

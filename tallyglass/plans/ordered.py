@@ -12,17 +12,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.functions.times import epoch_micros
+from tallyglass.functions.times import JSON_MICROSECONDS
 from tallyglass.plans.scratch import BROADCAST_ROWS
 from tallyglass.plans.skew import HotKeys, task_count
 
 _BLOCK = "_block"
-_POSITION = "_position"
+_SAMPLES_PER_BLOCK = 40
 
 
 def earlier_rows(window: WindowSpec) -> WindowSpec:
@@ -152,27 +151,29 @@ class Following:
 
 @dataclass(frozen=True)
 class GroupOrder:
-    """How the rows of a table are grouped and ordered, and where its hot groups are cut."""
+    """How the rows of a table are grouped and ordered, and the order keys, as JSON, at which hot groups are cut."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     hot: HotKeys
-    cuts: tuple[float, ...]
+    cuts: tuple[str, ...]
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> GroupOrder:
-        """Choose the cuts from ``df``, which may be a cheaper table of the same shape than the one scanned.
+        """Choose the cuts from ``df``. Without keys the whole table is one group.
 
-        The first order column must be a non-null number or ``timestamp_ntz``. Without keys the
-        whole table is one group.
+        Any cuts give the right result, so ``df`` may be a cheaper table than the one that is
+        scanned, such as its input before repeats are removed.
         """
-        hot = HotKeys.find(df, keys)
-        cuts = []
+        hot, cuts = HotKeys.find(df, keys), []
         if hot:
-            blocks = max(task_count(df.sparkSession), 2)
-            positions = df.where(hot.is_hot()).select(_position(df, order[0]).alias(_POSITION))
-            cuts = positions.approxQuantile(_POSITION, [i / blocks for i in range(1, blocks)], 0.25 / blocks)
-        return cls(tuple(keys), tuple(order), hot, tuple(sorted(set(cuts))))
+            fraction = min(1.0, _SAMPLES_PER_BLOCK * task_count(df.sparkSession) / hot.estimated_rows)
+            step = max(1, round(fraction * hot.estimated_rows / task_count(df.sparkSession)))
+            seen = F.sort_array(F.collect_set(F.struct(*order)))
+            chosen = F.filter(seen, lambda _key, place: (place + 1) % step == 0)
+            as_json = F.transform(chosen, lambda key: F.to_json(key, JSON_MICROSECONDS))
+            cuts = df.where(hot.is_hot()).sample(fraction, seed=0).agg(as_json).first()[0]
+        return cls(tuple(keys), tuple(order), hot, tuple(cuts))
 
     def scan(self, df: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan, named by its keyword."""
@@ -195,10 +196,15 @@ class GroupOrder:
         return rows
 
     def _with_block(self, df: DataFrame) -> DataFrame:
-        position = F.when(self.hot.is_hot(), _position(df, self.order[0])).otherwise(float("-inf"))
-        splits = [float("-inf"), *self.cuts, float("inf")]
-        bucketizer = Bucketizer(splits=splits, inputCol=_POSITION, outputCol=_BLOCK)
-        return bucketizer.transform(df.withColumn(_POSITION, position)).drop(_POSITION)
+        """Number each hot row by how many cuts precede it, found by binary search."""
+        key_type = T.StructType([df.schema[name] for name in self.order])
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), T.ArrayType(key_type))
+        strides = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, passed + stride - 1) < F.struct(*self.order), passed + stride).otherwise(passed)
+
+        return df.withColumn(_BLOCK, F.when(self.hot.is_hot(), F.aggregate(strides, F.lit(0), advance)).otherwise(0))
 
     def _carried(self, hot_rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         order = F.struct(*self.order)
@@ -210,9 +216,3 @@ class GroupOrder:
             *[F.col(key).alias(f"_of_{key}") for key in (*self.keys, _BLOCK)],
             *[scan.carried(F.col(name), blocks).alias(f"_carried_{name}") for name, scan in scans.items()],
         )
-
-
-def _position(df: DataFrame, name: str) -> Column:
-    """The order column as a double. Adding zero puts -0.0 in the same block as 0.0."""
-    is_time = isinstance(df.schema[name].dataType, T.TimestampNTZType)
-    return (epoch_micros(F.col(name)) if is_time else F.col(name)).cast("double") + 0.0

@@ -38,6 +38,7 @@ class HotKeys:
 
     fields: tuple[T.StructField, ...]
     hashes: tuple[int, ...] = ()
+    estimated_rows: float = 0
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -57,7 +58,8 @@ class HotKeys:
         )
         counts = dict(largest)
         threshold = max(counts.pop(None, 0) / (tasks + 1), least_rows * fraction)
-        return cls(fields, tuple(key for key, count in counts.items() if count > threshold))
+        hot = {key: count for key, count in counts.items() if count > threshold}
+        return cls(fields, tuple(hot), sum(hot.values()) / fraction)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -82,7 +84,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     if not hot:
         return left.join(right, list(on), how)
     salts = task_count(left.sparkSession)
-    hashable = [column(name) for name, type_name in left.dtypes if "map<" not in type_name and "variant" not in type_name]
+    hashable = [column(name) for name, kind in left.dtypes if "map<" not in kind and "variant" not in kind]
     # Both inputs of the salt are the same when a lost task is run again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
     last_salt = F.when(hot.is_hot(), salts - 1).otherwise(0)

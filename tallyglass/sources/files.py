@@ -12,6 +12,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.functions.times import JSON_MICROSECONDS
 from tallyglass.plans.skew import task_count
 from tallyglass.sources import folders
 from tallyglass.sources.tables import folder_name, replace_table, replacing_writer
@@ -23,8 +24,6 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# The default format keeps only milliseconds.
-_JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def replace_csv(df: DataFrame, path: str) -> DataFrame:
@@ -35,7 +34,7 @@ def replace_csv(df: DataFrame, path: str) -> DataFrame:
 
 def replace_json(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder ``path`` with JSON lines, and return the rows as they read back."""
-    replacing_writer(df, path).options(**_JSON_WRITE_OPTIONS).json(path)
+    replacing_writer(df, path).options(**JSON_MICROSECONDS).json(path)
     return df.sparkSession.read.schema(df.schema).json(path)
 
 

@@ -18,7 +18,7 @@ from tallyglass.plans.quantiles import exact_quantiles
 from tallyglass.plans.ranking import top_k
 from tallyglass.plans.scratch import materialize, shared_root
 from tallyglass.plans.skew import HotKeys, salted_join
-from tests.support import assert_rows, plan_of, settings, table
+from tests.support import assert_rows, at, plan_of, settings, table
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +72,15 @@ def test_scans_equal_plain_windows(skewed, tiny_tasks, keys):
     ))
 
 
+def test_a_group_is_cut_even_when_all_its_times_are_equal(spark, tiny_tasks):
+    tied = table(spark, "ts timestamp_ntz, name string", [(at(microseconds=1), f"{no:03}") for no in range(200)])
+    order = GroupOrder.of(tied, [], ["ts", "name"])
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        placed = order.scan(tied, place=row_number()).withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.place == int(row.name) + 1 for row in placed)
+    assert len({row.task for row in placed}) > 3
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_plain_join_and_spreads_the_hot_key(spark, skewed, tiny_tasks, how):
     names = table(spark, "key string, name string", [("hot", "a"), ("hot", "b"), ("key3", "c"), (None, "d")])
