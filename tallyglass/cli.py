@@ -23,7 +23,9 @@ from tallyglass.streaming.chat import save_memory_stream, track_user_sessions
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of ``tallyglass.queries`` that take a session and a data folder."""
-    modules = [importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
+    modules = [
+        importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)
+    ]
     return {
         name: function
         for module in modules

@@ -30,8 +30,9 @@ def enhance_recordings(spark: SparkSession, recordings: Source, output: str) ->
     return write_wav(enhance_vocals(_blocks(spark, recordings, output)), f"{output}/audio")
 
 
-def transcribe_recordings(spark: SparkSession, recordings: Source, output: str,
-                          load_recognizer: Callable[[], Recognizer]) -> DataFrame:
+def transcribe_recordings(
+    spark: SparkSession, recordings: Source, output: str, load_recognizer: Callable[[], Recognizer]
+) -> DataFrame:
     """Write the recognised windows as JSON ``segments``; those that fail are listed in ``failed`` and skipped."""
     windows = materialize(transcribe(_blocks(spark, recordings, output), load_recognizer))
     replace_table(windows.where("error IS NOT NULL").drop("text"), f"{output}/failed")

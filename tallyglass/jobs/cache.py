@@ -29,8 +29,9 @@ def data_version(spark: SparkSession, dataset: str) -> str:
     return f"{count}-{(digest or 0) % 2**64:016x}"
 
 
-def cached_analysis(spark: SparkSession, cache: str, dataset: str, name: str, analysis: Callable[..., DataFrame],
-                    **parameters: object) -> Answer:
+def cached_analysis(
+    spark: SparkSession, cache: str, dataset: str, name: str, analysis: Callable[..., DataFrame], **parameters: object
+) -> Answer:
     """The result of ``analysis(rows, **parameters)`` on the Parquet files at ``dataset``.
 
     A stored result is served if it has the same ``name``, parameters and data version; give an

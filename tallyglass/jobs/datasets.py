@@ -21,8 +21,9 @@ def _store(rows: DataFrame, library: str, table: str, name: str) -> DataFrame:
     return replace_dataset_rows(rows, f"{library}/{table}", name).select(F.lit(name).alias("dataset"), "*")
 
 
-def onboard_dataset(spark: SparkSession, upload: Source, name: str, key: str, library: str, *,
-                    ids: Sequence[str] = ()) -> DataFrame:
+def onboard_dataset(
+    spark: SparkSession, upload: Source, name: str, key: str, library: str, *, ids: Sequence[str] = ()
+) -> DataFrame:
     """Store a dataset with its column metrics and documents, then score and register it.
 
     ``ids`` names further identifier columns, which get no numeric metrics. The registry row is
@@ -35,11 +36,15 @@ def onboard_dataset(spark: SparkSession, upload: Source, name: str, key: str, li
     stored = replace_table(uploaded, location)
     metrics = _store(profile.column_profile(stored, {key, *ids}), library, "metrics", name)
     _store(profile.profile_documents(metrics, name), library, "documents", name)
-    entry = profile.dataset_score(stored, metrics, key).withColumns({"key_column": F.lit(key), "location": F.lit(location)})
+    entry = profile.dataset_score(stored, metrics, key).withColumns(
+        {"key_column": F.lit(key), "location": F.lit(location)}
+    )
     return _store(entry, library, "registry", name)
 
 
-def document_dataset(spark: SparkSession, dataset: Source, name: str, library: str, *, ids: Sequence[str] = ()) -> DataFrame:
+def document_dataset(
+    spark: SparkSession, dataset: Source, name: str, library: str, *, ids: Sequence[str] = ()
+) -> DataFrame:
     """Replace a dataset's profile documents."""
     metrics = profile.column_profile(read_table(spark, dataset), ids)
     return _store(profile.profile_documents(metrics, name), library, "documents", name)
@@ -52,7 +57,8 @@ def store_findings(spark: SparkSession, auths: Source, name: str, library: str,
 
 def narrate_findings(spark: SparkSession, auths: Source, name: str, library: str) -> DataFrame:
     """Refresh a payment dataset's findings, and store an explanation and a recommendation for each."""
-    return _store(narratives.finding_narratives(store_findings(spark, auths, name, library)), library, "narratives", name)
+    findings = store_findings(spark, auths, name, library)
+    return _store(narratives.finding_narratives(findings), library, "narratives", name)
 
 
 def narrate_json_files(spark: SparkSession, files: Source, name: str, library: str) -> DataFrame:

@@ -34,22 +34,34 @@ def answer_questions(spark: SparkSession, questions: Source, index: str, results
     return outcomes.read()
 
 
-def embed_texts(spark: SparkSession, texts: Source, store: str, *, text: str = "text",
-                encoder: Encoder | None = None) -> DataFrame:
+def embed_texts(
+    spark: SparkSession, texts: Source, store: str, *, text: str = "text", encoder: Encoder | None = None
+) -> DataFrame:
     """Store a vector for each distinct non-blank text that has none yet, and return all stored vectors.
 
     Vectors are keyed by ``text_id`` and kept apart per encoder.
     """
     encoder = encoder or hashing_encoder()
     path = f"{store}/{folder_name(encoder.name)}"
-    wanted = read_table(spark, texts).where(strip(text) != "").select(text_id(text).alias("text_id"), F.col(text).alias("text"))
+    wanted = (
+        read_table(spark, texts)
+        .where(strip(text) != "")
+        .select(text_id(text).alias("text_id"), F.col(text).alias("text"))
+    )
     vectors = encoder.encode(not_yet_stored(wanted, path, ["text_id"])).select("text_id", "embedding")
     vectors.write.mode("append").parquet(path)
     return spark.read.schema(vectors.schema).parquet(path)
 
 
-def similar_documents(spark: SparkSession, questions: Source, documents: Source, store: str, *,
-                      k: int = search.TOP_DOCUMENTS, encoder: Encoder | None = None) -> DataFrame:
+def similar_documents(
+    spark: SparkSession,
+    questions: Source,
+    documents: Source,
+    store: str,
+    *,
+    k: int = search.TOP_DOCUMENTS,
+    encoder: Encoder | None = None,
+) -> DataFrame:
     """Each question's ``k`` most similar documents by cosine, after embedding the texts that the store lacks."""
     asked = read_table(spark, questions).select(F.col("item_id").alias("id"), "text", F.lit(True).alias("asked"))
     texts = asked.union(read_table(spark, documents).select("doc_id", "text", F.lit(False)))

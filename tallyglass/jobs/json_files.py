@@ -24,5 +24,6 @@ def report_json_folder(spark: SparkSession, folder: str, report_table: str) -> D
 def split_json_files(spark: SparkSession, files: Source, output: str, *, key: str = "file_id") -> DataFrame:
     """Write the files' records as the table ``records``, and the unusable files as ``quarantine``."""
     parsed = materialize(split_records(read_table(spark, files), key))
-    replace_table(parsed.select(key, F.col("rejected").alias("reason")).where("reason IS NOT NULL"), f"{output}/quarantine")
+    rejected = parsed.where("rejected IS NOT NULL").select(key, F.col("rejected").alias("reason"))
+    replace_table(rejected, f"{output}/quarantine")
     return replace_table(parsed.where("rejected IS NULL").drop("rejected"), f"{output}/records")

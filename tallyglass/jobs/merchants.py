@@ -31,7 +31,8 @@ def ingest_scrapes(spark: SparkSession, inbox: str, output: str, *, multi_line:
     reader = spark.read.schema(f"{SCRAPES}, raw string").options(multiLine=multi_line, columnNameOfCorruptRecord="raw")
     envelopes = reader.json(inbox).select("*", F.col("_metadata.file_path").alias("file"))
     unreadable = F.col("raw").isNotNull() | F.col("request_id").isNull()
-    identity = F.when(unreadable, F.sha2(F.coalesce("raw", F.to_json(F.struct("*"))), 256)).otherwise(F.col("request_id"))
+    content_hash = F.sha2(F.coalesce("raw", F.to_json(F.struct("*"))), 256)
+    identity = F.when(unreadable, content_hash).otherwise(F.col("request_id"))
     envelopes = materialize(envelopes.withColumn("envelope", identity).drop("page_text", "user_prompt"))
 
     reason = F.when(unreadable, UNREADABLE).otherwise(scrapes.outcome())

@@ -1,4 +1,4 @@
-"""Training, judging and registering the fraud, decline and churn models."""
+"""Training, evaluating and registering the fraud, decline and churn models."""
 
 from __future__ import annotations
 
@@ -48,8 +48,9 @@ def _payment_features(training: DataFrame) -> Features:
     return Features.learn(training, MEASURES, DIMENSIONS)
 
 
-def mine_fraud_rules(spark: SparkSession, auths: Source, registry: str, version: str, train_before: str, *,
-                     max_depth: int = 5) -> DataFrame:
+def mine_fraud_rules(
+    spark: SparkSession, auths: Source, registry: str, version: str, train_before: str, *, max_depth: int = 5
+) -> DataFrame:
     """The rules of a model version: the stored ones, or else those of a newly trained decision tree."""
     models = ModelRegistry(spark, registry)
     rules_table = f"{models.folder(version)}/rules"
@@ -75,14 +76,19 @@ def train_fraud_model(spark: SparkSession, auths: Source, registry: str, train_b
     return scores.withColumn("auc", F.lit(auc).cast("double"))
 
 
-def train_churn_model(spark: SparkSession, customers: Source, registry: str, *,
-                      ignore: Sequence[str] = NOT_CHURN_FEATURES) -> DataFrame:
+def train_churn_model(
+    spark: SparkSession, customers: Source, registry: str, *, ignore: Sequence[str] = NOT_CHURN_FEATURES
+) -> DataFrame:
     """Give every customer a probability of leaving; those with an id divisible by 5 are held out as a test."""
     table, models = read_table(spark, customers), ModelRegistry(spark, registry)
     usable = [field for field in table.schema if field.name not in ignore]
     numbers = [field.name for field in usable if isinstance(field.dataType, (T.NumericType, T.BooleanType))]
     categories = [field.name for field in usable if isinstance(field.dataType, T.StringType)]
-    split = F.when(F.col("churned").isNull(), "unlabelled").when(F.col("cust_xref_id") % 5 == 0, "test").otherwise("train")
+    split = (
+        F.when(F.col("churned").isNull(), "unlabelled")
+        .when(F.col("cust_xref_id") % 5 == 0, "test")
+        .otherwise("train")
+    )
     accounts = materialize(
         table.where("cust_xref_id IS NOT NULL")
         .groupBy("cust_xref_id")
@@ -100,7 +106,9 @@ def train_churn_model(spark: SparkSession, customers: Source, registry: str, *,
     return scores.drop("label").withColumn("auc", F.lit(auc).cast("double"))
 
 
-def select_decline_model(spark: SparkSession, auths: Source, registry: str, validate_from: str, test_from: str) -> DataFrame:
+def select_decline_model(
+    spark: SparkSession, auths: Source, registry: str, validate_from: str, test_from: str
+) -> DataFrame:
     """Fit three kinds of model to failed payments, and register the best on the validation period."""
     split = F.when(_before(validate_from), "train").when(_before(test_from), "validation").otherwise("test")
     payments = decided(read_table(spark, auths), *MEASURES, *DIMENSIONS, split.alias("split"))
@@ -108,7 +116,9 @@ def select_decline_model(spark: SparkSession, auths: Source, registry: str, vali
     fitted = _fit_candidates(examples.where("split = 'train'"))
 
     held_out = examples.where("split != 'train'")
-    scores = [model.score(held_out, "split", "label").withColumn("model", F.lit(name)) for name, model in fitted.items()]
+    scores = [
+        model.score(held_out, "split", "label").withColumn("model", F.lit(name)) for name, model in fitted.items()
+    ]
     areas = area_under_roc(materialize(reduce(DataFrame.unionByName, scores)), ["model", "split"])
     auc = {(row.model, row.split): row.auc for row in areas.collect()}
     sizes = dict(examples.groupBy("split").count().collect())
@@ -122,11 +132,22 @@ def select_decline_model(spark: SparkSession, auths: Source, registry: str, vali
     if abs((test_auc or 0) - (auc.get((best, "test")) or 0)) > 1e-9:
         raise RuntimeError(f"the saved {best} model scores differently from the fitted one")
     rows = [
-        (name, *(sizes.get(part, 0) for part in _SPLITS), validation[name], auc.get((name, "test")), name == best, model.settings())
+        (
+            name,
+            *(sizes.get(part, 0) for part in _SPLITS),
+            validation[name],
+            auc.get((name, "test")),
+            name == best,
+            model.settings(),
+        )
         for name, model in fitted.items()
     ]
-    candidates = replace_table(small_table(spark, rows, _CANDIDATES).coalesce(1), f"{models.folder(version)}/candidates")
-    models.register(version, model=best, validation_auc=validation[best], test_auc=test_auc, settings=reloaded.settings())
+    candidates = replace_table(
+        small_table(spark, rows, _CANDIDATES).coalesce(1), f"{models.folder(version)}/candidates"
+    )
+    models.register(
+        version, model=best, validation_auc=validation[best], test_auc=test_auc, settings=reloaded.settings()
+    )
     return candidates.drop("settings")
 
 

@@ -21,8 +21,16 @@ def _typed_metrics(spark: SparkSession, source: Source, target: Source, key: str
     return compare_columns(src, trg, columns_by_type(src, trg), key, key, market(market_code))
 
 
-def reconcile_tables(spark: SparkSession, source: Source, target: Source, metrics_table: str, report_table: str, *,
-                     key: str = CUSTOMER_KEY, market_code: str = MARKET_CODE) -> DataFrame:
+def reconcile_tables(
+    spark: SparkSession,
+    source: Source,
+    target: Source,
+    metrics_table: str,
+    report_table: str,
+    *,
+    key: str = CUSTOMER_KEY,
+    market_code: str = MARKET_CODE,
+) -> DataFrame:
     """Compare two tables, and replace a metrics table and a report table that adds the alerts.
 
     Both are rebuilt in full, so a rerun also repairs a run that stopped between the two.
@@ -31,8 +39,16 @@ def reconcile_tables(spark: SparkSession, source: Source, target: Source, metric
     return replace_table(with_alerts(metrics), report_table)
 
 
-def reconcile_to_csv(spark: SparkSession, source: Source, target: Source, folder: str, report_name: str, *,
-                     key: str = CUSTOMER_KEY, market_code: str = MARKET_CODE) -> DataFrame:
+def reconcile_to_csv(
+    spark: SparkSession,
+    source: Source,
+    target: Source,
+    folder: str,
+    report_name: str,
+    *,
+    key: str = CUSTOMER_KEY,
+    market_code: str = MARKET_CODE,
+) -> DataFrame:
     """Compare two tables, and replace a CSV report in which empty counts raise no alert."""
     report = with_alerts(_typed_metrics(spark, source, target, key, market_code), empty_counts_as_zero=True)
     # The report has a row per column and market, so one file holds it at any table size.
@@ -40,8 +56,16 @@ def reconcile_to_csv(spark: SparkSession, source: Source, target: Source, folder
     return replace_csv(one_file, f"{folder}/{folder_name(report_name)}.csv")
 
 
-def reconcile_by_name(spark: SparkSession, source: Source, target: Source, source_key: str, target_key: str,
-                      result_table: str, *, market_code: str = MARKET_CODE) -> DataFrame:
+def reconcile_by_name(
+    spark: SparkSession,
+    source: Source,
+    target: Source,
+    source_key: str,
+    target_key: str,
+    result_table: str,
+    *,
+    market_code: str = MARKET_CODE,
+) -> DataFrame:
     """Compare all columns of equal name, whatever their types, and recreate the result table.
 
     The report's column list is published beside it, as the table ``<result_table>_columns``.
@@ -54,8 +78,9 @@ def reconcile_by_name(spark: SparkSession, source: Source, target: Source, sourc
     return stored
 
 
-def clean_up_table(spark: SparkSession, source: Source, output: str, types: Mapping[str, str],
-                   keep: Sequence[str] = ()) -> DataFrame:
+def clean_up_table(
+    spark: SparkSession, source: Source, output: str, types: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
     """Write a table's text columns in their declared types as ``cleaned``, and the losses as ``lost_values``."""
     cleaned = replace_table(clean_table(read_table(spark, source), types, keep), f"{output}/cleaned")
     replace_table(lost_values(cleaned, list(types)), f"{output}/lost_values")

@@ -10,8 +10,9 @@ from tallyglass.sources.files import replace_json, write_whole_files
 from tallyglass.sources.tables import Source, read_table
 
 
-def write_transcript_windows(spark: SparkSession, segments: Source, output: str, *,
-                             width: int = transcripts.WINDOW_SECONDS) -> DataFrame:
+def write_transcript_windows(
+    spark: SparkSession, segments: Source, output: str, *, width: int = transcripts.WINDOW_SECONDS
+) -> DataFrame:
     """Regroup recognised words into fixed windows, and write those as JSON segments."""
     return replace_json(transcripts.window_text(read_table(spark, segments), width), f"{output}/windows")
 

@@ -48,7 +48,9 @@ def enhance_vocals(blocks: DataFrame) -> DataFrame:
     )
     filtered = materialize(expand(surrounded, "block", _filter_block, "samples binary, peak double", BLOCKS_PER_BATCH))
     peaks = filtered.groupBy("rec_id").agg(F.max("peak").alias("peak"))
-    return salted_join(filtered.drop("peak"), peaks, ["rec_id"]).select(*_BLOCK, _scale("samples", "peak").alias("samples"))
+    return salted_join(filtered.drop("peak"), peaks, ["rec_id"]).select(
+        *_BLOCK, _scale("samples", "peak").alias("samples")
+    )
 
 
 def _filter_block(block: dict) -> Iterator[tuple]:
@@ -56,7 +58,8 @@ def _filter_block(block: dict) -> Iterator[tuple]:
     before, own, after = (np.frombuffer(pieces.get(role, b""), np.float32) for role in ("before", "own", "after"))
     # Start on the grid of analysis frames that the whole recording has.
     before = before[(len(before) - block["block_no"] * BLOCK_SECONDS * rate) % hop_length(rate) :]
-    kept = harmonic_part(pre_emphasize(np.concatenate([before, own, after])), rate)[len(before) : len(before) + len(own)]
+    filtered = harmonic_part(pre_emphasize(np.concatenate([before, own, after])), rate)
+    kept = filtered[len(before) : len(before) + len(own)]
     yield kept.tobytes(), float(np.abs(kept).max(initial=0))
 
 

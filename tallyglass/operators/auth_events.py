@@ -58,7 +58,9 @@ def parse_events(records: DataFrame) -> DataFrame:
 
 def states_from_events(events: DataFrame) -> DataFrame:
     """The valid ``parse_events`` as states."""
-    return events.where("reason IS NULL").select("auth_id", "approval_status", "status_ts", "log_ts", "partition_id", "log_offset")
+    return events.where("reason IS NULL").select(
+        "auth_id", "approval_status", "status_ts", "log_ts", "partition_id", "log_offset"
+    )
 
 
 def states_from_table(auths: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Classifiers over a table's raw columns, and how to judge them.
+"""Classifiers over a table's raw columns, and how to measure their quality.
 
 Training rows have a ``label`` of 0 or 1. A fitted ``Classifier`` knows how to make
 its features, so it scores new rows, with nulls and unseen values, by itself.
@@ -119,7 +119,9 @@ class Classifier:
         return {param.name: str(value) for param, value in self.model.extractParamMap().items()}
 
 
-def fit_logistic(training: DataFrame, features: Features, penalty: float = 1e-3, lasso_share: float = 0.0) -> Classifier:
+def fit_logistic(
+    training: DataFrame, features: Features, penalty: float = 1e-3, lasso_share: float = 0.0
+) -> Classifier:
     regression = LogisticRegression(regParam=penalty, elasticNetParam=lasso_share, maxIter=_REGRESSION_PASSES)
     return Classifier(features, _fit(regression, training, features.for_regression()))
 

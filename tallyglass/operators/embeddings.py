@@ -35,7 +35,9 @@ def hashing_encoder(dimensions: int = 256) -> Encoder:
     return Encoder(f"word-hash-{dimensions}", encode)
 
 
-def model_encoder(name: str, load_model: Callable[[], Callable[[np.ndarray], np.ndarray]], batch_size: int = 256) -> Encoder:
+def model_encoder(
+    name: str, load_model: Callable[[], Callable[[np.ndarray], np.ndarray]], batch_size: int = 256
+) -> Encoder:
     """Use any embedding model: ``load_model`` runs once per worker and returns a function from texts to a matrix."""
 
     def encode(texts: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ class _GreatestBefore:
         rows, offered = rows.withColumn(name, self.value), F.col(name)
         for place in places:
             rows = rows.withColumn(place, F.max(offered).over(earlier_rows(window)))
-            rows = rows.withColumn(name, F.when(offered.isNotNull() & F.col(place).isNotNull(), F.least(offered, place)))
+            handed_on = F.when(offered.isNotNull() & F.col(place).isNotNull(), F.least(offered, place))
+            rows = rows.withColumn(name, handed_on)
         return rows.withColumn(name, F.array_compact(F.array(*places))).drop(*places)
 
     def summary(self, found, order):

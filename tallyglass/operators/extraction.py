@@ -90,7 +90,9 @@ def _products(sentences: Column) -> Column:
 
     priced = F.filter(sentences, lambda sentence: sentence.rlike(rf"(?:{_CURRENCY})\s*[0-9]"))
     offers = F.transform(F.transform(priced, squeeze), product)
-    return F.array_distinct(F.filter(offers, lambda offer: (offer["name"] != "") & ~offer["name"].rlike(_NOT_A_PRODUCT)))
+    return F.array_distinct(
+        F.filter(offers, lambda offer: (offer["name"] != "") & ~offer["name"].rlike(_NOT_A_PRODUCT))
+    )
 
 
 def _policy(sentences: Column) -> Column:

@@ -79,8 +79,9 @@ def _pages(rules: DataFrame, size: int) -> Iterator[list[Row]]:
         yield page
 
 
-def matches(auths: DataFrame, rules: DataFrame, *columns: Column | str,
-            rules_per_scan: int = RULES_PER_SCAN) -> DataFrame:
+def matches(
+    auths: DataFrame, rules: DataFrame, *columns: Column | str, rules_per_scan: int = RULES_PER_SCAN
+) -> DataFrame:
     """``auth_id``, the given columns and ``rule_id`` for every row and rule that it meets, repeats included.
 
     ``auths`` may be a stream.

@@ -43,15 +43,18 @@ def amount_shares(auths: DataFrame, parent: str = "approval_status", child: str
     )
 
     def share_within(*keys: str) -> Column:
-        return F.try_divide(F.col("amount").cast("double"), F.sum("amount").over(Window.partitionBy(*keys)).cast("double"))
+        return F.try_divide(
+            F.col("amount").cast("double"), F.sum("amount").over(Window.partitionBy(*keys)).cast("double")
+        )
 
     return groups.withColumns({"share_of_total": share_within(), "share_of_parent": share_within(parent)}).select(
         *groups.columns, "share_of_parent", "share_of_total"
     )
 
 
-def amount_quantiles(auths: DataFrame, by: str = "merchant_category",
-                     quantiles: Mapping[str, float] = AMOUNT_QUANTILES) -> DataFrame:
+def amount_quantiles(
+    auths: DataFrame, by: str = "merchant_category", quantiles: Mapping[str, float] = AMOUNT_QUANTILES
+) -> DataFrame:
     """Exact quantiles of the non-null amounts, per value of a column."""
     priced = auths.where("amount IS NOT NULL")
     order = GroupOrder.of(priced, [by], ["amount"])

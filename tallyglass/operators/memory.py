@@ -65,8 +65,9 @@ def _in_order(value: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("place", value)))[value]
 
 
-def retrieve(requests: DataFrame, memories: DataFrame, k: int = TOP_K, min_score: float = MIN_SCORE,
-             only_earlier: bool = False) -> DataFrame:
+def retrieve(
+    requests: DataFrame, memories: DataFrame, k: int = TOP_K, min_score: float = MIN_SCORE, only_earlier: bool = False
+) -> DataFrame:
     """Per request: the ``k`` nearest memories of its session that reach ``min_score``.
 
     ``only_earlier`` leaves out the memories that had not been saved when the request came.
@@ -80,8 +81,9 @@ def retrieve(requests: DataFrame, memories: DataFrame, k: int = TOP_K, min_score
     return _named(found).join(messages, "memory_id").select("request_id", "place", "memory_id", "message", "distance")
 
 
-def similarity_report(requests: DataFrame, memories: DataFrame, k: int = TOP_K,
-                      min_score: float = MIN_SCORE) -> DataFrame:
+def similarity_report(
+    requests: DataFrame, memories: DataFrame, k: int = TOP_K, min_score: float = MIN_SCORE
+) -> DataFrame:
     """Per request: its session's ``k`` nearest memories however far, to see what ``min_score`` cuts off.
 
     Memories without an embedding come last, with a similarity of 0.
@@ -111,8 +113,9 @@ def similarity_report(requests: DataFrame, memories: DataFrame, k: int = TOP_K,
     )
 
 
-def approximate_neighbours(requests: DataFrame, memories: DataFrame, k: int = TOP_K,
-                           reach: float = APPROXIMATE_REACH) -> DataFrame:
+def approximate_neighbours(
+    requests: DataFrame, memories: DataFrame, k: int = TOP_K, reach: float = APPROXIMATE_REACH
+) -> DataFrame:
     """Per request: about the ``k`` most similar memories of the whole store, with their true cosine."""
     everywhere = {"scope": F.lit("")}
     found = VectorSearch(k, by_direction=True, reach=reach).nearest(
@@ -122,8 +125,9 @@ def approximate_neighbours(requests: DataFrame, memories: DataFrame, k: int = TO
     return _named(found).select("request_id", "place", "memory_id", "cosine")
 
 
-def prompt_context(requests: DataFrame, memories: DataFrame, episodes: DataFrame,
-                   template: str = CONTEXT_TEMPLATE) -> DataFrame:
+def prompt_context(
+    requests: DataFrame, memories: DataFrame, episodes: DataFrame, template: str = CONTEXT_TEMPLATE
+) -> DataFrame:
     """Per valid request: what both memories held at that moment, filled into the prompt's template."""
     recalled = retrieve(requests, memories, only_earlier=True).groupBy("request_id").agg(
         F.array_join(_in_order("message"), "\n").alias("recalled")

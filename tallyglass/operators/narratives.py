@@ -59,7 +59,10 @@ def file_narratives(facts: DataFrame, key: str = "file_id") -> DataFrame:
         " ",
         about("inconsistent_keys", "Agree on one type for %s, or read them as text."),
         F.when(F.size("missing_keys") > 0, "Declare the keys that some records lack as nullable."),
-        F.when(F.exists("unique_keys", lambda path: path.rlike(r"(?s).\[\]")), "Explode the inner arrays into tables of their own."),
+        F.when(
+            F.exists("unique_keys", lambda path: path.rlike(r"(?s).\[\]")),
+            "Explode the inner arrays into tables of their own.",
+        ),
     )
     return facts.select(
         F.col(key).cast("string").alias("subject"),

@@ -96,6 +96,7 @@ def combine_sightings(rows: DataFrame) -> DataFrame:
 def catalog(combined: DataFrame) -> DataFrame:
     """Every product ever seen; it is ``listed`` when the site's last visit saw it."""
     visits = combined.where("name IS NULL").select("website_url", F.col("last_request_id").alias("last_visit"))
-    return salted_join(combined.where("name IS NOT NULL"), visits, ["website_url"]).selectExpr(
-        "website_url", "name", "vendor", "first_seen", "last_seen", "price_raw", "last_request_id = last_visit AS listed"
+    listed = F.col("last_request_id") == F.col("last_visit")
+    return salted_join(combined.where("name IS NOT NULL"), visits, ["website_url"]).select(
+        "website_url", "name", "vendor", "first_seen", "last_seen", "price_raw", listed.alias("listed")
     )

@@ -90,14 +90,15 @@ def _moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def profile_documents(profile: DataFrame, dataset: str) -> DataFrame:
     """One searchable sentence for each metric of a ``column_profile`` that has a value."""
     metrics = [
-        F.struct(F.lit(metric).alias("metric"), F.col(source).cast("double").alias("value"), F.lit(words).alias("words"))
+        F.struct(
+            F.lit(metric).alias("metric"), F.col(source).cast("double").alias("value"), F.lit(words).alias("words")
+        )
         for metric, (source, words) in _DOCUMENTED_METRICS.items()
     ]
     value = F.col("value")
-    shown = F.when((value % 1 == 0) & (F.abs(value) < 1e15), value.try_cast("long").cast("string"))
-    text = F.format_string(
-        "In dataset %s, the %s of column %s is %s.", "dataset", "words", "column_name", shown.otherwise(value.cast("string"))
-    )
+    is_whole = (value % 1 == 0) & (F.abs(value) < 1e15)
+    shown = F.when(is_whole, value.try_cast("long").cast("string")).otherwise(value.cast("string"))
+    text = F.format_string("In dataset %s, the %s of column %s is %s.", "dataset", "words", "column_name", shown)
     return (
         profile.select(F.lit(dataset).alias("dataset"), "column_name", F.inline(F.array(*metrics)))
         .where(value.isNotNull())
@@ -132,9 +133,14 @@ def histograms(df: DataFrame, names: Sequence[str], bins: int = 20) -> DataFrame
     values = number_cells(df, names)
     ranges = values.groupBy("column_no").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     lo, hi, number = F.col("lo"), F.col("hi"), F.col("bin")
-    bin_of_value = F.when(lo == hi, 1).otherwise(F.least(F.floor(bins * (F.col("value") - lo) / (hi - lo)) + 1, F.lit(bins)))
+    position = F.floor(bins * (F.col("value") - lo) / (hi - lo)) + 1
+    bin_of_value = F.when(lo == hi, 1).otherwise(F.least(position, F.lit(bins)))
     # The ranges are one row per column.
-    counts = values.join(F.broadcast(ranges), "column_no").groupBy("column_no", "lo", "hi", bin_of_value.alias("bin")).count()
+    counts = (
+        values.join(F.broadcast(ranges), "column_no")
+        .groupBy("column_no", "lo", "hi", bin_of_value.alias("bin"))
+        .count()
+    )
     return (
         counts.groupBy("column_no", "lo", "hi")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
@@ -152,7 +158,12 @@ def histograms(df: DataFrame, names: Sequence[str], bins: int = 20) -> DataFrame
 def frequent_values(df: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent values of each text column, and their share of its non-null rows."""
     names = [name for name, type_name in df.dtypes if type_name == "string"]
-    counts = text_cells(df, names).where("value IS NOT NULL").groupBy("column_no", "value").agg(F.count("*").alias("row_count"))
+    counts = (
+        text_cells(df, names)
+        .where("value IS NOT NULL")
+        .groupBy("column_no", "value")
+        .agg(F.count("*").alias("row_count"))
+    )
     filled = counts.groupBy("column_no").agg(F.sum("row_count").alias("filled"))
     return top_k(counts, ["column_no"], [F.desc("row_count"), "value"], k).join(filled, "column_no").select(
         by_column_no(names).cast("string").alias("column_name"),

@@ -33,8 +33,9 @@ def market(code: str = "cust_mkt_cd", home: str = "US", other: str = "INTL") ->
     return F.when(column(code) == home, home).otherwise(other)
 
 
-def compare_columns(src: DataFrame, trg: DataFrame, columns: Sequence[ComparedColumn], src_key: str,
-                    trg_key: str, segment: Column) -> DataFrame:
+def compare_columns(
+    src: DataFrame, trg: DataFrame, columns: Sequence[ComparedColumn], src_key: str, trg_key: str, segment: Column
+) -> DataFrame:
     """Per column and segment: pairs, filled values, zeros and means on both sides.
 
     Each row is weighted by its number of partners, so the wide tables are only ever joined to
@@ -176,7 +177,10 @@ def _mismatches_by_row(pairs: DataFrame, fields: Sequence[T.StructField]) -> Dat
         "segment",
         "column_no",
         F.lit(1).alias("pairs"),
-        *[(F.col("value") == code).cast("long").alias(name) for code, name in enumerate(("lost", "gained", "changed"), 1)],
+        *[
+            (F.col("value") == code).cast("long").alias(name)
+            for code, name in enumerate(("lost", "gained", "changed"), 1)
+        ],
     )
 
 

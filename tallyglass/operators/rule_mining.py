@@ -34,7 +34,9 @@ def leaf_conditions(tree: Classifier) -> list[list[str]]:
         name = names[int(feature)]
         if name in tree.features.categories:
             places = set(map(float, operand.split(",")))
-            shown = "|".join(sorted(value for no, value in enumerate(tree.features.categories[name], 1) if no in places))
+            shown = "|".join(
+                sorted(value for no, value in enumerate(tree.features.categories[name], 1) if no in places)
+            )
         else:
             shown = np.format_float_positional(float(operand), trim="-")
         path.append(f"{name} {relation} {shown}")

@@ -135,8 +135,9 @@ def _score_shard(questions: pa.Table, postings: pa.Table, k: int) -> pa.Table:
     return pa.table({name: rows[name].copy() for name in rows.dtype.names})
 
 
-def search_with_feedback(index: SearchIndex, words: DataFrame, refinements: int = 2, new_words: int = 3,
-                         k: int = TOP_DOCUMENTS) -> DataFrame:
+def search_with_feedback(
+    index: SearchIndex, words: DataFrame, refinements: int = 2, new_words: int = 3, k: int = TOP_DOCUMENTS
+) -> DataFrame:
     """Search after repeatedly adding to each question the weightiest other words of its best documents."""
     words = words.withColumn("added_as", F.lit(None).cast("int"))
     for refinement in range(refinements):
@@ -150,7 +151,8 @@ def search_with_feedback(index: SearchIndex, words: DataFrame, refinements: int
             .select("item_id", "word", (F.col("share") * F.col("idf")).alias("score"))
         )
         added = top_k(weights, ["item_id"], _best_first("word"), new_words)
-        words = words.union(materialize(added.select("item_id", "word", (F.col("place") + refinement * new_words).alias("added_as"))))
+        turn = F.col("place") + refinement * new_words
+        words = words.union(materialize(added.select("item_id", "word", turn.alias("added_as"))))
     additions = words.where("added_as IS NOT NULL").groupBy("item_id").agg(
         F.sort_array(F.collect_list(F.struct("added_as", "word")))["word"].alias("added_words")
     )
@@ -185,7 +187,10 @@ def route_questions(index: SearchIndex, questions: DataFrame, k: int = TOP_DOCUM
         .join(first_per_key(source_scores, ["item_id"], _best_first("best_source")), "item_id", "left")
         .select(
             "item_id",
-            F.when(answered, "document").when(F.col("best_source").isNotNull(), "analysis").otherwise("none").alias("route"),
+            F.when(answered, "document")
+            .when(F.col("best_source").isNotNull(), "analysis")
+            .otherwise("none")
+            .alias("route"),
             "doc_id",
             F.when(answered, F.col("source")).otherwise(F.col("best_source")).alias("dataset"),
         )

@@ -191,7 +191,8 @@ def _search_batch(batch: pa.RecordBatch, k: int, radius: float, by_direction: bo
         for first in range(items.stop, end, step):
             queries = slice(first, min(first + step, end))
             visible = turn[items] < turn[queries, None]
-            pairs.append(_closest(vectors[queries], vectors[items], ids[items], visible, k, radius) + [[first], [start]])
+            rows, columns = _closest(vectors[queries], vectors[items], ids[items], visible, k, radius)
+            pairs.append(np.stack([first + rows, start + columns]))
 
     query, item = np.concatenate(pairs, axis=1)
     asked, found = vectors[query], vectors[item]
@@ -204,8 +205,9 @@ def _search_batch(batch: pa.RecordBatch, k: int, radius: float, by_direction: bo
     })
 
 
-def _closest(asked: np.ndarray, stored: np.ndarray, ids: np.ndarray, visible: np.ndarray, k: int,
-             radius: float) -> np.ndarray:
+def _closest(
+    asked: np.ndarray, stored: np.ndarray, ids: np.ndarray, visible: np.ndarray, k: int, radius: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of each query and its best items: shortlisted by a matrix product, then measured exactly."""
     rough = np.where(visible, squared_distances(asked, stored), np.inf)
     last = min(k, len(stored)) - 1
@@ -220,4 +222,4 @@ def _closest(asked: np.ndarray, stored: np.ndarray, ids: np.ndarray, visible: np
     order = np.lexsort((ids[column], distance, row))
     place = np.arange(len(row)) - np.searchsorted(row, row)
     best = order[(place < k) & (distance[order] <= radius)]
-    return np.stack([row[best], column[best]])
+    return row[best], column[best]

@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
-def expand(df: DataFrame, name: str, rows_of: Callable[[Any], Iterable[tuple]], columns: str,
-           batch_rows: int = 10_000) -> DataFrame:
+def expand(
+    df: DataFrame, name: str, rows_of: Callable[[Any], Iterable[tuple]], columns: str, batch_rows: int = 10_000
+) -> DataFrame:
     """Replace the column ``name`` by the rows that ``rows_of`` yields for its value.
 
     ``columns`` declares the yielded tuples. The other columns of ``df`` are repeated on each

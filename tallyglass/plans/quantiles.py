@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyglass.plans.ordered import GroupOrder, GroupSum, RunningSum
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float],
-                    order: GroupOrder | None = None) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], order: GroupOrder | None = None
+) -> DataFrame:
     """Per group: ``count``, its number of non-null values, and one double column per named quantile.
 
     Quantile ``p`` is the value at position ``p * (count - 1)``, interpolated linearly. Equal

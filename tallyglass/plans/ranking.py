@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int,
-          place: str = "place") -> DataFrame:
+def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, place: str = "place") -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``place``."""
     if not keys:
         df = df.orderBy(*order).limit(k)

@@ -72,8 +72,9 @@ class HotKeys:
         return self.key_hash().isin(*self.hashes)
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner",
-                hot: HotKeys | None = None) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join in which ``right`` has few rows per key and ``left`` any number.
 
     The left rows of each hot key are dealt out over all tasks, and only their partners are

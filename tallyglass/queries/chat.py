@@ -84,7 +84,8 @@ FROM (SELECT *, steps[-1] AS step FROM requests) WHERE session_id <> ''
 
 ROUTE_REPEAT_AUDIT_SQL = f"""
 WITH {_STEPS}, islands AS (
-    SELECT request_id, session_id, step.route, k, k - row_number() OVER (PARTITION BY request_id, step.route ORDER BY k) AS run
+    SELECT request_id, session_id, step.route, k,
+           k - row_number() OVER (PARTITION BY request_id, step.route ORDER BY k) AS run
     FROM steps WHERE step.route IN ('retriever', 'coder', 'bigdata', 'visualizer')
 )
 SELECT request_id, min(k)::INT AS first_step, session_id, route, count(*)::INT AS run_length
@@ -93,10 +94,12 @@ FROM islands GROUP BY request_id, session_id, route, run HAVING count(*) > 1
 
 CHAT_SESSIONS_SQL = f"""
 WITH {REQUESTS}, paused AS (
-    SELECT *, (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY user_id ORDER BY ts, request_id)) / 1e6 AS idle_seconds
+    SELECT *, (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY user_id ORDER BY ts, request_id)) / 1e6
+        AS idle_seconds
     FROM requests WHERE user_id IS NOT NULL
 ), numbered AS (
-    SELECT *, 1 + count(*) FILTER (idle_seconds > 1800) OVER (PARTITION BY user_id ORDER BY ts, request_id) AS session_no
+    SELECT *, 1 + count(*) FILTER (idle_seconds > 1800) OVER (PARTITION BY user_id ORDER BY ts, request_id)
+        AS session_no
     FROM paused
 )
 SELECT request_id, user_id, session_no,
@@ -127,7 +130,8 @@ WITH kept AS (
     FROM (SELECT *, unnest([NULL, role]) AS role_filter FROM episodes)
     QUALIFY row_number() OVER (PARTITION BY session_id, role_filter ORDER BY episode_id DESC) <= 5
 )
-SELECT session_id, role_filter, row_number() OVER (PARTITION BY session_id, role_filter ORDER BY episode_id)::INT AS place,
+SELECT session_id, role_filter,
+       row_number() OVER (PARTITION BY session_id, role_filter ORDER BY episode_id)::INT AS place,
        episode_id, role, message
 FROM kept
 """

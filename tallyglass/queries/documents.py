@@ -72,7 +72,8 @@ def _refined(words: str, added_before: int) -> str:
     return f"""(
     FROM {words} UNION ALL (
         SELECT item_id, word,
-               {added_before} + row_number() OVER (PARTITION BY item_id ORDER BY round(sum(weight), 9) DESC, word) AS added_as
+               {added_before} + row_number() OVER (PARTITION BY item_id ORDER BY round(sum(weight), 9) DESC, word)
+                   AS added_as
         FROM (SELECT item_id, word, weight FROM {_ranked(words)} JOIN weights USING (doc_id))
         ANTI JOIN {words} USING (item_id, word)
         GROUP BY item_id, word HAVING sum(weight) > 0 QUALIFY added_as <= {added_before} + 3
@@ -100,7 +101,8 @@ WITH {_WEIGHTS}, answers AS (
     GROUP BY item_id, source HAVING sum(weight) > 0
     QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY round(sum(weight), 9) DESC, source) = 1
 )
-SELECT item_id, CASE WHEN doc_id IS NOT NULL THEN 'document' WHEN best IS NOT NULL THEN 'analysis' ELSE 'none' END AS route,
+SELECT item_id,
+       CASE WHEN doc_id IS NOT NULL THEN 'document' WHEN best IS NOT NULL THEN 'analysis' ELSE 'none' END AS route,
        doc_id, if(doc_id IS NULL, best, source) AS dataset
 FROM benchmark LEFT JOIN answers USING (item_id) LEFT JOIN datasets USING (item_id)
 """

@@ -29,7 +29,8 @@ def fraud_version_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed authorizations that meet a rule of the newest model version."""
     output = new_folder(spark, "fraud-flags")
-    flag_fraud(spark, table_path(data_dir, "card_auths"), table_path(data_dir, "fraud_rules"), output).awaitTermination()
+    auths, rules = table_path(data_dir, "card_auths"), table_path(data_dir, "fraud_rules")
+    flag_fraud(spark, auths, rules, output).awaitTermination()
     return fraud_flags(spark, output)
 
 
@@ -37,7 +38,8 @@ FRAUD_RULE_LISTING_SQL = """
 WITH rules AS (SELECT *, if(isfinite(confidence), confidence, NULL) AS finite FROM fraud_rules)
 SELECT rule_id, row_number() OVER (ORDER BY finite DESC NULLS LAST, rule_id)::INT AS place, model_version,
        coalesce(array_to_string(list_transform(conditions, lambda c: '- ' || c), chr(10)), '') AS conditions_text,
-       coalesce(printf('%.2f', if(abs(finite * 8) % 2 = 1, finite + sign(finite) / 1000, finite)), '') AS confidence_text
+       coalesce(printf('%.2f', if(abs(finite * 8) % 2 = 1, finite + sign(finite) / 1000, finite)), '')
+           AS confidence_text
 FROM rules
 """
 

@@ -24,7 +24,9 @@ SECOND_DELIVERY_FROM = "2025-06-01"
 
 def amount_share_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each approval status's amount, broken down by cross-border flag."""
-    return insights.amount_shares(load(spark, data_dir, "card_auths")).withColumnRenamed("share_of_parent", "share_of_status")
+    return insights.amount_shares(load(spark, data_dir, "card_auths")).withColumnRenamed(
+        "share_of_parent", "share_of_status"
+    )
 
 
 def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,19 +160,23 @@ WITH {DECIDED}, monthly AS (
     SELECT merchant_id, date_trunc('month', auth_ts)::DATE AS month, count(*) AS auths, avg(ok) AS rate
     FROM decided GROUP BY ALL
 )
-SELECT m.*, m.rate - max(p.rate) FILTER (p.month = m.month - INTERVAL 1 MONTH) AS rate_change, avg(p.rate) AS moving_rate
-FROM monthly m JOIN monthly p ON m.merchant_id = p.merchant_id AND p.month BETWEEN m.month - INTERVAL 2 MONTH AND m.month
+SELECT m.*, m.rate - max(p.rate) FILTER (p.month = m.month - INTERVAL 1 MONTH) AS rate_change,
+       avg(p.rate) AS moving_rate
+FROM monthly m
+JOIN monthly p ON m.merchant_id = p.merchant_id AND p.month BETWEEN m.month - INTERVAL 2 MONTH AND m.month
 GROUP BY m.merchant_id, m.month, m.auths, m.rate
 """
 
 VOLUME_ANOMALIES_SQL = f"""
 WITH {AUTHS}, grid AS (
     SELECT merchant_category,
-           unnest((SELECT generate_series(min(auth_ts)::DATE, max(auth_ts)::DATE, INTERVAL 1 DAY) FROM auths))::DATE AS day
+           unnest((SELECT generate_series(min(auth_ts)::DATE, max(auth_ts)::DATE, INTERVAL 1 DAY) FROM auths))::DATE
+               AS day
     FROM (SELECT DISTINCT merchant_category FROM auths)
 ), daily AS (
     SELECT g.merchant_category, day, count(auth_id) AS n
-    FROM grid g LEFT JOIN auths a ON g.merchant_category IS NOT DISTINCT FROM a.merchant_category AND day = auth_ts::DATE
+    FROM grid g
+    LEFT JOIN auths a ON g.merchant_category IS NOT DISTINCT FROM a.merchant_category AND day = auth_ts::DATE
     GROUP BY ALL
 )
 SELECT merchant_category, day, n AS auths, (n - avg(n) OVER category) / nullif(stddev_samp(n) OVER category, 0) AS z,

@@ -115,7 +115,8 @@ FROM distances WHERE distance <= 0.25 QUALIFY place <= 5
 
 MEMORY_SIMILARITY_REPORT_SQL = f"""
 WITH {_DISTANCES}, ranked AS (
-    SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY distance NULLS LAST, memory_id)::INT AS place,
+    SELECT request_id,
+           row_number() OVER (PARTITION BY request_id ORDER BY distance NULLS LAST, memory_id)::INT AS place,
            memory_id, coalesce(1 - distance, 0) AS similarity,
            list_dot_product(a, b) / nullif(sqrt(list_dot_product(a, a) * list_dot_product(b, b)), 0) AS cosine,
            similarity >= 0.75 AS retrieved

@@ -86,14 +86,18 @@ _POLICY = f"coalesce(nullif({stripped('result.return_refund_policy')}, ''), {_NO
 _NUMBER = r"[0-9](?:[0-9,]*[0-9])?(?:\.[0-9][0-9]?)?"
 _PRODUCTS = f"""{_SCRAPES}, listings AS (
     SELECT request_id, website_url, scraped_ts, position, product.name, product.vendor, product.price AS price_raw
-    FROM (SELECT *, unnest(result.products) AS product, generate_subscripts(result.products, 1) AS position FROM accepted)
+    FROM (SELECT *, unnest(result.products) AS product,
+                 generate_subscripts(result.products, 1) AS position FROM accepted)
     WHERE product IS NOT NULL
 ), products AS (
-    SELECT request_id, name, vendor, price_raw, website_url, listings, if(price IS NULL, NULL, text[:3]) AS currency, price
+    SELECT request_id, name, vendor, price_raw, website_url, listings, if(price IS NULL, NULL, text[:3]) AS currency,
+           price
     FROM (
         SELECT *, {stripped("price_raw")} AS text,
-               TRY_CAST(replace(regexp_extract(text, '^[A-Z]{{3}} ({_NUMBER})$', 1), ',', '') AS DECIMAL(18, 2)) AS price
-        FROM (SELECT request_id, name, vendor, price_raw, website_url, count(*)::INT AS listings FROM listings GROUP BY ALL)
+               TRY_CAST(replace(regexp_extract(text, '^[A-Z]{{3}} ({_NUMBER})$', 1), ',', '') AS DECIMAL(18, 2))
+                   AS price
+        FROM (SELECT request_id, name, vendor, price_raw, website_url, count(*)::INT AS listings FROM listings
+              GROUP BY ALL)
     )
 )"""
 _DEALS = rf"""{_SCRAPES}, lines AS (
@@ -169,7 +173,8 @@ WITH {_SCRAPES}, channels AS (
            unnest([contact.contact_page, contact.social_media.facebook, contact.social_media.instagram]) AS text
     FROM (SELECT *, result.contact_information AS contact FROM accepted)
 )
-SELECT website_url, channel, {stripped("text")} AS link, scraped_ts AS last_seen FROM channels WHERE link NOT IN ('', 'N/A')
+SELECT website_url, channel, {stripped("text")} AS link, scraped_ts AS last_seen FROM channels
+WHERE link NOT IN ('', 'N/A')
 QUALIFY row_number() OVER (PARTITION BY website_url, channel ORDER BY scraped_ts DESC, request_id DESC) = 1
 """
 
@@ -214,7 +219,8 @@ SELECT *, if(request_id IS NULL, 'Error analyzing URL', concat_ws(repeat(chr(10)
            '## Ways to pay', if(payment_modes = [], 'None found.', array_to_string(payment_modes, ', ')),
            '## Refund policy', coalesce(refund_policy, 'None found.'),
            '## Contact', coalesce(contact_page, 'None found.'))) AS report
-FROM (SELECT DISTINCT website_url FROM scrapes WHERE {stripped("website_url")} <> '') LEFT JOIN facts USING (website_url)
+FROM (SELECT DISTINCT website_url FROM scrapes WHERE {stripped("website_url")} <> '')
+LEFT JOIN facts USING (website_url)
 """
 
 MERCHANT_POLICY_OUTCOMES_SQL = f"""

@@ -25,7 +25,9 @@ def fraud_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A probability of fraud for every authorization after the training period."""
-    return models.train_fraud_model(spark, load(spark, data_dir, "card_auths"), new_folder(spark, "fraud-model"), TEST_FROM)
+    return models.train_fraud_model(
+        spark, load(spark, data_dir, "card_auths"), new_folder(spark, "fraud-model"), TEST_FROM
+    )
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ FROM (
     SELECT *,
            if(type SIMILAR TO 'bigint|double|decimal.*' AND name NOT IN {DATASET_IDS[table]}
               AND isfinite(TRY_CAST(value AS DOUBLE)), TRY_CAST(value AS DOUBLE), NULL) AS x,
-           CASE WHEN type IN ('string', 'boolean', 'date') THEN value WHEN type = 'timestamp_ntz' THEN value[:19] END AS text
+           CASE WHEN type IN ('string', 'boolean', 'date') THEN value WHEN type = 'timestamp_ntz' THEN value[:19] END
+               AS text
     FROM {columns_of(table)} LEFT JOIN {cells_of(table, "1")} USING (name)
 )
 GROUP BY name, type
@@ -130,7 +131,8 @@ WITH numbers AS (
     FROM (SELECT name, TRY_CAST(value AS DOUBLE) AS x FROM {cells_of("card_auths")} WHERE name IN {MEASURES})
     WHERE isfinite(x)
 ), bins AS (
-    SELECT *, unnest(generate_series(1, if(lo = hi, 1, 20)))::INT AS bin FROM (SELECT DISTINCT name, lo, hi FROM numbers)
+    SELECT *, unnest(generate_series(1, if(lo = hi, 1, 20)))::INT AS bin
+    FROM (SELECT DISTINCT name, lo, hi FROM numbers)
 ), placed AS (
     SELECT name, x, if(lo = hi, 1, least(floor(20 * (x - lo) / (hi - lo)) + 1, 20)) AS bin FROM numbers
 )

@@ -126,7 +126,8 @@ WITH {_COLUMNS}
 SELECT name AS column_name, src_position, trg_position, src_type, trg_type,
        CASE WHEN src_type IS NULL THEN 'missing_in_src' WHEN trg_type IS NULL THEN 'missing_in_trg'
             WHEN src_type <> trg_type THEN 'type_differs' ELSE 'comparable' END AS status,
-       if(src_type = trg_type, if(src_type SIMILAR TO {_PLAIN_NUMBER}, 'NUMERIC', 'CATEGORICAL'), NULL) AS class_by_type,
+       if(src_type = trg_type, if(src_type SIMILAR TO {_PLAIN_NUMBER}, 'NUMERIC', 'CATEGORICAL'), NULL)
+           AS class_by_type,
        class_by_name
 FROM columns
 """
@@ -168,6 +169,8 @@ WHERE src_type = trg_type AND src_type SIMILAR TO {_PLAIN_NUMBER} AND name NOT I
 GROUP BY name
 """
 
+_LOST = ", ".join(f"if(raw_{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in sorted(RAW_TEXT_TYPES))
+
 TABLE_CLEANUP_SQL = rf"""
 WITH stated AS (
     SELECT cust_xref_id,
@@ -175,12 +178,11 @@ WITH stated AS (
     FROM bureau_customers
 )
 SELECT cust_xref_id, raw_employer_name AS employer_name,
-       if(raw_income_amt SIMILAR TO '-?[0-9]+(\.[0-9]+)?', TRY_CAST(raw_income_amt AS DECIMAL(12, 2)), NULL) AS income_amt,
+       if(raw_income_amt SIMILAR TO '-?[0-9]+(\.[0-9]+)?', TRY_CAST(raw_income_amt AS DECIMAL(12, 2)), NULL)
+           AS income_amt,
        if(raw_dependents_cnt SIMILAR TO '-?[0-9]+', TRY_CAST(raw_dependents_cnt AS INT), NULL) AS dependents_cnt,
        if(raw_opened_dt SIMILAR TO '\d{{4}}-\d\d-\d\d', TRY_CAST(raw_opened_dt AS DATE), NULL) AS opened_dt,
        CASE lower(raw_is_homeowner) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_homeowner,
-       list_filter([
-           {", ".join(f"if(raw_{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in sorted(RAW_TEXT_TYPES))}
-       ], lambda name: name IS NOT NULL) AS lost_columns
+       list_filter([{_LOST}], lambda name: name IS NOT NULL) AS lost_columns
 FROM stated
 """

@@ -13,7 +13,9 @@ from tallyglass.sources.tables import load
 
 def transcript_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recognised words in fixed five-second windows."""
-    return write_transcript_windows(spark, load(spark, data_dir, "transcript_segments"), new_folder(spark, "transcripts"))
+    return write_transcript_windows(
+        spark, load(spark, data_dir, "transcript_segments"), new_folder(spark, "transcripts")
+    )
 
 
 def caption_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ def read_wav(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_wav(blocks: DataFrame, folder: str) -> DataFrame:
     """Write each recording as the 16-bit mono file ``<rec_id>.wav``, and return the list of files."""
-    packed = blocks.select("rec_id", "block_no", F.struct("block_no", "sample_rate", "frames", "samples").alias("block"))
+    packed = blocks.select(
+        "rec_id", "block_no", F.struct("block_no", "sample_rate", "frames", "samples").alias("block")
+    )
     encoded = expand(packed, "block", _encode, "content binary", BLOCKS_PER_BATCH)
     return write_whole_files(encoded, folder, F.format_string("%s.wav", "rec_id"), F.col("content"), F.col("block_no"))
 
@@ -60,5 +62,7 @@ def write_wav(blocks: DataFrame, folder: str) -> DataFrame:
 def _encode(block: dict) -> Iterator[tuple]:
     pcm = (np.frombuffer(block["samples"], np.float32).clip(-1, 1) * _FULL_SCALE).round().astype("<i2").tobytes()
     rate, size = block["sample_rate"], 2 * block["frames"]
-    header = struct.pack(_HEADER_LAYOUT, b"RIFF", 36 + size, b"WAVEfmt ", 16, 1, 1, rate, 2 * rate, 2, 16, b"data", size)
+    header = struct.pack(
+        _HEADER_LAYOUT, b"RIFF", 36 + size, b"WAVEfmt ", 16, 1, 1, rate, 2 * rate, 2, 16, b"data", size
+    )
     yield (pcm if block["block_no"] else header + pcm,)

@@ -65,7 +65,13 @@ class Database:
         return reader.options(**self._options(table), partitionColumn=key, lowerBound=low, upperBound=high).load()
 
     def _options(self, table: str) -> dict:
-        return {"url": self.url, "user": self.user, "password": self.password, "dbtable": table, "numPartitions": self.connections}
+        return {
+            "url": self.url,
+            "user": self.user,
+            "password": self.password,
+            "dbtable": table,
+            "numPartitions": self.connections,
+        }
 
 
 @dataclass(frozen=True)

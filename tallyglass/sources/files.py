@@ -38,7 +38,9 @@ def replace_json(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).json(path)
 
 
-def write_whole_files(df: DataFrame, folder: str, name: Column, content: Column, order: Column | None = None) -> DataFrame:
+def write_whole_files(
+    df: DataFrame, folder: str, name: Column, content: Column, order: Column | None = None
+) -> DataFrame:
     """Write or replace one file per ``name``, from its rows' text or bytes in the given order.
 
     The files are listed, with ``name`` and ``bytes``, in the returned table ``<folder>_files``.
@@ -62,7 +64,11 @@ def write_whole_files(df: DataFrame, folder: str, name: Column, content: Column,
             yield pa.record_batch({"name": [folder_name(file_name)], "bytes": [size]})
 
     in_order = (
-        df.select(name.alias("name"), content.cast("binary").alias("content"), F.lit(0 if order is None else order).alias("place"))
+        df.select(
+            name.alias("name"),
+            content.cast("binary").alias("content"),
+            F.lit(0 if order is None else order).alias("place"),
+        )
         .repartition(task_count(spark), "name")
         .sortWithinPartitions("name", "place")
     )

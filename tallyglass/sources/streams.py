@@ -42,7 +42,11 @@ def topic_folder(broker: str, topic: str) -> str:
 def read_topic(spark: SparkSession, broker: str, topic: str) -> DataFrame:
     """One topic's records with string keys and values, from the earliest unless a checkpoint says otherwise."""
     if broker.startswith(KAFKA):
-        options = {"kafka.bootstrap.servers": broker.removeprefix(KAFKA), "subscribe": topic, "startingOffsets": "earliest"}
+        options = {
+            "kafka.bootstrap.servers": broker.removeprefix(KAFKA),
+            "subscribe": topic,
+            "startingOffsets": "earliest",
+        }
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
     own_folder = topic_folder(broker, topic)
     path = own_folder if folders.exists(spark, own_folder) else broker

@@ -28,20 +28,25 @@ _ALERTS = "processor string, day date, auths bigint, rate double, baseline_rate
 _FLAGS = "auth_id bigint, merchant_id bigint, rule_ids array<string>, top_confidence double"
 
 
-def track_auth_states(spark: SparkSession, auths: Source, broker: str, topic: str, output: str, *,
-                      every: str | None = None) -> StreamingQuery:
+def track_auth_states(
+    spark: SparkSession, auths: Source, broker: str, topic: str, output: str, *, every: str | None = None
+) -> StreamingQuery:
     """Start from the stored authorizations and merge in a topic's status changes; quarantine invalid records."""
     states = _state_table(spark, output)
     states.merge(auth_events.states_from_table(read_table(spark, auths)), "table")
 
     def store(events: DataFrame, load: str) -> None:
-        invalid = events.where("reason IS NOT NULL").select("partition_id", "log_offset", "log_ts", "reason", "msg_value")
+        invalid = events.where("reason IS NOT NULL").select(
+            "partition_id", "log_offset", "log_ts", "reason", "msg_value"
+        )
         concurrently(spark, [
             lambda: append_new(invalid, f"{output}/quarantine", ["partition_id", "log_offset"], near="log_ts"),
             lambda: states.merge(auth_events.states_from_events(events), load),
         ])
 
-    return for_each_load(auth_events.parse_events(read_topic(spark, broker, topic)), store, f"{output}/checkpoint", every)
+    return for_each_load(
+        auth_events.parse_events(read_topic(spark, broker, topic)), store, f"{output}/checkpoint", every
+    )
 
 
 def auth_states(spark: SparkSession, output: str) -> DataFrame:
@@ -54,9 +59,17 @@ def _state_table(spark: SparkSession, output: str) -> MergedTable:
     return MergedTable(spark, f"{output}/states", auth_events.STATES, auth_events.newest_states)
 
 
-def track_window_metrics(spark: SparkSession, source: str, output: str, *, width: str = "1 hour",
-                         slide: str = "15 minutes", lateness: str = "1 hour", disorder: str = "1 day",
-                         every: str | None = None) -> StreamingQuery:
+def track_window_metrics(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    width: str = "1 hour",
+    slide: str = "15 minutes",
+    lateness: str = "1 hour",
+    disorder: str = "1 day",
+    every: str | None = None,
+) -> StreamingQuery:
     """Keep counts and amounts per processor type in sliding windows of ``auth_ts``.
 
     Files must come in order of ``received_ts``, to within ``disorder``. Rows that were received
@@ -77,7 +90,9 @@ def track_window_metrics(spark: SparkSession, source: str, output: str, *, width
             lambda: windows.merge(metrics.withColumns(bounds).drop("window"), load),
         ])
 
-    distinct = without_copies(auths, "auth_id", "received_ts", disorder).observe("arrivals", F.count_if(late).alias("late_rows"))
+    distinct = without_copies(auths, "auth_id", "received_ts", disorder).observe(
+        "arrivals", F.count_if(late).alias("late_rows")
+    )
     return for_each_load(distinct, store, f"{output}/checkpoint", every)
 
 
@@ -120,7 +135,9 @@ def decline_alerts(spark: SparkSession, output: str) -> DataFrame:
     return read_or_empty(spark, f"{output}/alerts", _ALERTS)
 
 
-def flag_fraud(spark: SparkSession, source: str, rules: Source, output: str, *, every: str | None = None) -> StreamingQuery:
+def flag_fraud(
+    spark: SparkSession, source: str, rules: Source, output: str, *, every: str | None = None
+) -> StreamingQuery:
     """Append a flag for each authorization that meets a rule of the version that is newest at the start."""
     stored = read_table(spark, rules)
     newest = stored.where(F.col("model_version") == stored.agg(F.max("model_version")).first()[0])

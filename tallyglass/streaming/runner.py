@@ -25,8 +25,9 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def for_each_load(stream: DataFrame, store: Callable[[DataFrame, str], None], checkpoint: str,
-                  every: str | None) -> StreamingQuery:
+def for_each_load(
+    stream: DataFrame, store: Callable[[DataFrame, str], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
     """Hand each batch to ``store`` as a named load. After a stop the last one may come again, under the same name."""
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
@@ -61,7 +62,8 @@ def replay(table: DataFrame, arrived: str, job: Callable[[str], StreamingQuery])
         return
     folder, deliveries = new_folder(spark, "replay"), max(2, rows // _ROWS_PER_DELIVERY)
     number = F.floor((arrival - first) / (last - first + 1) * deliveries)
-    table.withColumn("delivery", F.format_string("%06d", number)).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    numbered = table.withColumn("delivery", F.format_string("%06d", number))
+    numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
     folders.remove_at_exit(spark, folder)
     for place, delivery in enumerate(folders.glob(spark, f"{folder}/waiting/delivery=*")):
         folders.move(spark, delivery, f"{folder}/inbox/{place}")

@@ -14,15 +14,17 @@ from tallyglass.streaming.runner import for_each_load, start
 _RECEIVED = "partition_id bigint, log_offset bigint, log_ts timestamp_ntz, msg_key string, msg_value string"
 
 
-def publish_auths(spark: SparkSession, source: str, broker: str, topic: str, checkpoint: str, *,
-                  every: str | None = None) -> StreamingQuery:
+def publish_auths(
+    spark: SparkSession, source: str, broker: str, topic: str, checkpoint: str, *, every: str | None = None
+) -> StreamingQuery:
     """Send one JSON message for each authorization row that arrives in the files at ``source``."""
     messages = read_file_stream(spark, source, CARD_AUTHS).withColumn("msg_value", event_message())
     return start(topic_writer(messages, broker, topic), checkpoint, every)
 
 
-def consume_topic(spark: SparkSession, broker: str, topic: str, group: str, output: str, *,
-                  every: str | None = None) -> StreamingQuery:
+def consume_topic(
+    spark: SparkSession, broker: str, topic: str, group: str, output: str, *, every: str | None = None
+) -> StreamingQuery:
     """Append a topic's records to the group's table, each partition and offset once.
 
     Each group keeps its own position, and starts at the earliest record while it has none.

@@ -61,7 +61,9 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [value is None for value in row], [f"{value:.6g}" for value in row if isinstance(value, float)]
 
 
-def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple], tolerance: float = 1e-9
+) -> None:
     """Both hold the same rows, in any order, with values of the same types; doubles may differ by rounding."""
     found, wanted = (
         sorted(tuples(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected)

@@ -39,8 +39,15 @@ def lopsided_folder(tmp_path_factory):
 
     requests = [{**row(), "request_id": no, "steps": [step("coder"), None][: no % 3]} for no in range(200)]
     write_rows(folder / "chat_requests.parquet", CHAT_REQUESTS, requests + requests[:20])
-    write_rows(folder / "memories.parquet", MEMORIES, [{**row(), "id": no, **({} if no % 9 else {"ts": None})} for no in range(400)])
-    events = [{**row(), "episode_id": no, "role": draw.choice(["user", "metaagent"]), "message": f"event {no}"} for no in range(400)]
+    write_rows(
+        folder / "memories.parquet",
+        MEMORIES,
+        [{**row(), "id": no, **({} if no % 9 else {"ts": None})} for no in range(400)],
+    )
+    events = [
+        {**row(), "episode_id": no, "role": draw.choice(["user", "metaagent"]), "message": f"event {no}"}
+        for no in range(400)
+    ]
     write_rows(folder / "episodes.parquet", EPISODES, events)
     return str(folder)
 
@@ -94,7 +101,9 @@ def test_exactly_thirty_idle_minutes_continue_a_session(spark):
 
 def test_a_late_request_joins_two_stored_sessions(spark, tmp_path):
     def load(name, *minutes):
-        return update_sessions(spark, table(spark, CHAT_REQUESTS, [request(n, at(minutes=n)) for n in minutes]), str(tmp_path), name)
+        return update_sessions(
+            spark, table(spark, CHAT_REQUESTS, [request(n, at(minutes=n)) for n in minutes]), str(tmp_path), name
+        )
 
     assert load("first", 0, 60, 91).count() == 3
     joined = [("s", at(), at(minutes=60), 3), ("s", at(minutes=91), at(minutes=91), 1)]
@@ -105,9 +114,17 @@ def test_a_late_request_joins_two_stored_sessions(spark, tmp_path):
 
 def test_episodes_are_appended_once_and_after_the_existing_ones(spark, tmp_path):
     write_rows(tmp_path / "old.parquet", EPISODES, [(40, "s", None, "user", "earlier")])
-    requests = table(spark, CHAT_REQUESTS, [request(1, at(minutes=1), message="b", steps=[None]), request(2, message="a", steps=[step("x")])])
+    requests = table(
+        spark,
+        CHAT_REQUESTS,
+        [request(1, at(minutes=1), message="b", steps=[None]), request(2, message="a", steps=[step("x")])],
+    )
     assert append_episodes(spark, requests, str(tmp_path)).count() == 4
     assert append_episodes(spark, requests, str(tmp_path)).count() == 0
     assert_rows(read_episodes(spark, str(tmp_path)).select("episode_id", "role", "message"), [
-        (40, "user", "earlier"), (41, "user", "a"), (42, "metaagent", "task"), (43, "user", "b"), (44, "metaagent", None),
+        (40, "user", "earlier"),
+        (41, "user", "a"),
+        (42, "metaagent", "task"),
+        (43, "user", "b"),
+        (44, "metaagent", None),
     ])

@@ -9,12 +9,20 @@ from tests.support import assert_rows, table
 
 RULES = "rule_id string, conditions array<string>, confidence double, model_version string"
 AUTHS = "auth_id bigint, score double, note string, is_fraud boolean"
-ROWS = [(1, 5.0, "a b", True), (1, 5.0, "a b", True), (2, 1.0, "", None), (3, None, None, False), (4, float("nan"), "B", False)]
+ROWS = [
+    (1, 5.0, "a b", True),
+    (1, 5.0, "a b", True),
+    (2, 1.0, "", None),
+    (3, None, None, False),
+    (4, float("nan"), "B", False),
+]
 
 
 def test_confidence_is_rounded_from_its_exact_binary_value(spark, either_plan):
     confidences = {"a": 0.125, "b": 0.615, "c": 1.0, "d": float("inf"), "e": None, "f": -0.375, "g": 0.125, "h": 1234.5}
-    rules = table(spark, RULES, [(name, ["x", None, "y"] if name == "a" else None, value) for name, value in confidences.items()])
+    rules = table(
+        spark, RULES, [(name, ["x", None, "y"] if name == "a" else None, value) for name, value in confidences.items()]
+    )
     assert_rows(rule_listing(rules).drop("model_version"), [
         ("h", 1, "", "1234.50"), ("c", 2, "", "1.00"), ("b", 3, "", "0.61"), ("a", 4, "- x\n- y", "0.13"),
         ("g", 5, "", "0.13"), ("f", 6, "", "-0.38"), ("d", 7, "", ""), ("e", 8, "", ""),
@@ -33,4 +41,7 @@ def test_only_readable_conditions_match(spark, rules_per_scan):
 
 def test_scores_count_an_authorization_once_and_keep_idle_rules(spark):
     rules = table(spark, RULES, [("busy", ["score > 0"], 0.5), ("idle", None, None)])
-    assert_rows(rule_scores(table(spark, AUTHS, ROWS), rules), [("busy", 2, 1, 1, 1.0, 1.0, 0.5), ("idle", 0, 0, 0, None, 0.0, None)])
+    assert_rows(
+        rule_scores(table(spark, AUTHS, ROWS), rules),
+        [("busy", 2, 1, 1, 1.0, 1.0, 0.5), ("idle", 0, 0, 0, None, 0.0, None)],
+    )

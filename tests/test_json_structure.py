@@ -83,9 +83,18 @@ def schema_of(values):
 
 def test_records(spark, folder, files):
     expected = [
-        (file["file_id"], no, key, type(record).__name__, len(record) if isinstance(record, (dict, list)) else None, repr(record))
+        (
+            file["file_id"],
+            no,
+            key,
+            type(record).__name__,
+            len(record) if isinstance(record, (dict, list)) else None,
+            repr(record),
+        )
         for file, root in roots(files)
-        for no, (key, record) in enumerate(root.items() if isinstance(root, dict) else [(None, item) for item in root], 1)
+        for no, (key, record) in enumerate(
+            root.items() if isinstance(root, dict) else [(None, item) for item in root], 1
+        )
     ]
     found = [(*row[:-1], repr(json.loads(row[-1]))) for row in tuples(queries.json_records(spark, folder))]
     assert_rows(found, expected)
@@ -126,7 +135,11 @@ def test_key_issues(spark, folder, files, either_plan):
 
 def test_merged_schema(spark, folder, files):
     assert_rows(queries.json_merged_schema(spark, folder), [
-        (dataset, len(records), json.dumps(schema_of(records), sort_keys=True, ensure_ascii=False, separators=(",", ":")))
+        (
+            dataset,
+            len(records),
+            json.dumps(schema_of(records), sort_keys=True, ensure_ascii=False, separators=(",", ":")),
+        )
         for dataset, records in by_dataset(files).items()
     ])
 

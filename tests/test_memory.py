@@ -53,7 +53,11 @@ def test_exact_search_equals_comparing_everything(spark, either_plan):
     items, queries = ((100 + random.normal(size=(n, 3))).astype(np.float32).astype(float) for n in (500, 120))
     items[::3], queries[::3] = items[0], items[0]
     asked, stored = (
-        table(spark, "scope string, id bigint, vector array<float>", [("one", no, row) for no, row in enumerate(rows.tolist())])
+        table(
+            spark,
+            "scope string, id bigint, vector array<float>",
+            [("one", no, row) for no, row in enumerate(rows.tolist())],
+        )
         for rows in (queries, items)
     )
     distances = np.linalg.norm(queries[:, None] - items, axis=2)
@@ -91,7 +95,8 @@ def test_saving_skips_what_the_store_holds_as_it_stands(spark, tmp_path):
     write_rows(tmp_path / "old.parquet", MEMORIES, [(7, "s", "anonymous", "known"), (9, "s", "anonymous", " padded")])
     messages = ["\tknown\xa0", " padded", "padded", "Known", "  ", None]
     requests = table(spark, CHAT_REQUESTS, [
-        {"request_id": no, "session_id": "s", "ts": at(minutes=-no), "message": text} for no, text in enumerate(messages)
+        {"request_id": no, "session_id": "s", "ts": at(minutes=-no), "message": text}
+        for no, text in enumerate(messages)
     ])
     saved = save_memories(spark, requests, str(tmp_path))
     assert_rows(saved.select("request_id", "id", "message"), [(2, 10, "padded"), (3, 11, "Known"), (4, 12, "")])

@@ -1,4 +1,4 @@
-"""The models, judged on data that they were not trained on."""
+"""The models, evaluated on data that they were not trained on."""
 
 from __future__ import annotations
 
@@ -27,7 +27,8 @@ def auths(large_data_dir):
 def auc_of(labels, scores):
     labels = np.asarray(labels, bool)
     positives = labels.sum()
-    return (pd.Series(np.asarray(scores)).rank()[labels].sum() - positives * (positives + 1) / 2) / positives / (~labels).sum()
+    rank_sum = pd.Series(np.asarray(scores)).rank()[labels].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / positives / (~labels).sum()
 
 
 def meets(rows, conditions):
@@ -44,7 +45,10 @@ def meets(rows, conditions):
 
 def test_ties_count_half_in_the_area_under_the_curve(spark):
     scores = [("a", 1.0, 0.9), ("a", 1.0, 0.5), ("a", 0.0, 0.5), ("a", 0.0, 0.1), ("a", None, 0.7), ("b", 1.0, 0.3)]
-    assert_rows(area_under_roc(table(spark, "key string, label double, probability double", scores), ["key"]), [("a", 0.875), ("b", None)])
+    assert_rows(
+        area_under_roc(table(spark, "key string, label double, probability double", scores), ["key"]),
+        [("a", 0.875), ("b", None)],
+    )
 
 
 def test_mined_rules_partition_the_training_rows_and_rank_later_fraud(spark, large_data_dir, auths):
@@ -90,7 +94,9 @@ def test_the_churn_model_ranks_held_out_customers(spark, large_data_dir):
     customers = pd.read_parquet(f"{large_data_dir}/risk_customers.parquet")
     labels = customers.churned.astype(float).groupby(customers.cust_xref_id).max()
     np.testing.assert_array_equal(scores.churned.astype(float), labels)
-    np.testing.assert_array_equal(scores.split, np.select([labels.isna(), labels.index % 5 == 0], ["unlabelled", "test"], "train"))
+    np.testing.assert_array_equal(
+        scores.split, np.select([labels.isna(), labels.index % 5 == 0], ["unlabelled", "test"], "train")
+    )
     held_out = scores[scores.split == "test"]
     assert scores.probability.between(0, 1).all()
     assert 0.7 <= scores.auc.iloc[0] == pytest.approx(auc_of(held_out.churned, held_out.probability))

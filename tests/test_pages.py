@@ -16,7 +16,8 @@ from tests.support import assert_rows, read_rows, table
 PAGES = "page_id bigint, url string, html string"
 SHOP = """<head><title>Hat $1</title></head><ul><li><b>Wool
 hat</b> now &euro;1,200.5 (was €1,500)<li>Cap: USD 9</ul><p>Free delivery over $50. Refunds within 30 days.
-<p>We take VISA and bank transfers. No PayPal.<a href="/contact-us">Write</a><a href="https://www.instagram.com/x">i</a>"""
+<p>We take VISA and bank transfers. No PayPal.
+<a href="/contact-us">Write</a><a href="https://www.instagram.com/x">i</a>"""
 
 
 class PlainReading(HTMLParser):
@@ -54,7 +55,9 @@ def test_fields_equal_a_plain_reading(spark, data_dir):
         reading = PlainReading(page["html"])
         title, text = (" ".join(words.split()) or None for words in (reading.title, reading.text))
         emails = {found.lower() for found in re.findall(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", text or "")}
-        expected.append((page["page_id"], urlsplit(page["url"] or "").hostname, title, text, sorted(reading.links), sorted(emails)))
+        expected.append(
+            (page["page_id"], urlsplit(page["url"] or "").hostname, title, text, sorted(reading.links), sorted(emails))
+        )
     assert any(row[-1] for row in expected)
     assert_rows(queries.page_fields(spark, data_dir), expected)
 
@@ -62,12 +65,17 @@ def test_fields_equal_a_plain_reading(spark, data_dir):
 def test_odd_markup(spark):
     cases = {
         None: (None, None, [], []),
-        "<HEAD><Title> a&amp;amp;\xa0b </TITLE><BODY>x<!-- <a href=no> -->y<title>2</title>": ("a&amp; b", "x y 2", [], []),
-        "<head><meta x><title>t</title><p>1 < 2<script>'</p><a href=no>'</script >z<style>open": ("t", "1 < 2 z", [], []),
-        """<header>h</header><a title="a>b href=no" HREF='?a&amp;b&reg=1'>l<a href=""><a href=/x><a name=x><abbr href=no>""": (
-            None, "h l", ["", "/x", "?a&b&reg=1"], [],
+        "<HEAD><Title> a&amp;amp;\xa0b </TITLE><BODY>x<!-- <a href=no> -->y<title>2</title>": (
+            "a&amp; b", "x y 2", [], []
+        ),
+        "<head><meta x><title>t</title><p>1 < 2<script>'</p><a href=no>'</script >z<style>open": (
+            "t", "1 < 2 z", [], []
+        ),
+        """<header>h</header><a title="a>b href=no" HREF='?a&amp;b&reg=1'>l""": (None, "h l", ["?a&b&reg=1"], []),
+        '<a href=""><a href=/x><a name=x><abbr href=no>': (None, None, ["", "/x"], []),
+        '<img alt="<!--">Me@X.org, me@x.org+b@y.de a@b <!-- open': (
+            None, "Me@X.org, me@x.org+b@y.de a@b", [], ["+b@y.de", "me@x.org"]
         ),
-        '<img alt="<!--">Me@X.org, me@x.org+b@y.de a@b <!-- open': (None, "Me@X.org, me@x.org+b@y.de a@b", [], ["+b@y.de", "me@x.org"]),
         "&lt;b&gt; &#65;<i>&am</i>p;": (None, "<b> A &am p;", [], []),
     }
     found = page_fields(table(spark, PAGES, [(no, None, html) for no, html in enumerate(cases)])).drop("host")
@@ -75,13 +83,24 @@ def test_odd_markup(spark):
 
 
 def test_hosts(spark):
-    hosts = {"HTTPS://me:x@A_b.Example:80/p q": "a_b.example", "//x?y@z": "x", "http://[::1]:8/": "::1", "mailto:a@b.c": None, "x/y": None}
+    hosts = {
+        "HTTPS://me:x@A_b.Example:80/p q": "a_b.example",
+        "//x?y@z": "x",
+        "http://[::1]:8/": "::1",
+        "mailto:a@b.c": None,
+        "x/y": None,
+    }
     found = page_fields(table(spark, PAGES, list(enumerate(hosts)))).select("page_id", "host")
     assert_rows(found, list(enumerate(hosts.values())))
 
 
 def test_huge_broken_pages_are_read_whole(spark):
-    pages = ["<a " + "x=1 " * 100_000 + "href=end>", "<" * 300_000, "a" * 300_000 + "@", "<title>" * 50_000 + "<head>" * 50_000]
+    pages = [
+        "<a " + "x=1 " * 100_000 + "href=end>",
+        "<" * 300_000,
+        "a" * 300_000 + "@",
+        "<title>" * 50_000 + "<head>" * 50_000,
+    ]
     found = page_fields(table(spark, PAGES, [(no, None, html) for no, html in enumerate(pages)]))
     assert_rows(found.select("page_id", F.length("visible_text"), "links"), [
         (0, None, ["end"]), (1, 300_000, []), (2, 300_001, []), (3, None, []),
@@ -102,9 +121,13 @@ def test_extraction_answers_what_each_prompt_asks(spark):
 
 
 def test_extraction_finds_the_listed_products_on_home_pages(spark, data_dir):
-    pages = {row["request_id"]: row["page_text"] for row in read_rows(data_dir, "scrapes") if row["page_text"] is not None}
+    pages = {
+        row["request_id"]: row["page_text"] for row in read_rows(data_dir, "scrapes") if row["page_text"] is not None
+    }
     found = {row.request_id: row.product_names for row in queries.shop_page_extraction(spark, data_dir).collect()}
-    in_bold = [(request_id, name) for request_id, page in pages.items() for name in re.findall(r"- \*\*(.+)\*\* now \$", page)]
+    in_bold = [
+        (request_id, name) for request_id, page in pages.items() for name in re.findall(r"- \*\*(.+)\*\* now \$", page)
+    ]
     assert found.keys() == pages.keys() and len(in_bold) > 100
     assert all(name in found[request_id] for request_id, name in in_bold)
 

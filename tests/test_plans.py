@@ -26,7 +26,12 @@ def rows():
     """A third of the rows under one key and a third under the null key, with tied positions."""
     draw = random.Random(1)
     return [
-        (draw.choice(["hot", None, f"key{draw.randrange(40)}"]), draw.randrange(-50, 50), no, draw.choice([None, no % 17]))
+        (
+            draw.choice(["hot", None, f"key{draw.randrange(40)}"]),
+            draw.randrange(-50, 50),
+            no,
+            draw.choice([None, no % 17]),
+        )
         for no in range(900)
     ]
 
@@ -99,7 +104,11 @@ def test_salted_join_matches_keys_of_different_widths(spark, tiny_tasks):
 def test_exact_quantiles_equal_numpy(skewed, rows, either_plan):
     shares = {"least": 0.0, "third": 1 / 3, "median": 0.5, "greatest": 1.0}
     groups = {key: [row[3] for row in rows if row[0] == key and row[3] is not None] for key, *_ in rows}
-    expected = [(key, len(values), *np.quantile(values, list(shares.values())).tolist()) for key, values in groups.items() if values]
+    expected = [
+        (key, len(values), *np.quantile(values, list(shares.values())).tolist())
+        for key, values in groups.items()
+        if values
+    ]
     assert_rows(exact_quantiles(skewed, ["key"], "value", shares), expected)
 
 
@@ -108,7 +117,9 @@ def test_crosstabs_count_few_and_many_values(skewed, rows):
     for (name_a, a), (name_b, b) in ((("key", 0), ("value", 3)), (("position", 1), ("id", 2))):
         cells = [(tuple(None if row[no] is None else str(row[no]) for no in (a, b)), row[3] == 1) for row in rows]
         flagged = Counter(cell for cell, flag in cells if flag)
-        expected += [(name_a, x, name_b, y, n, flagged[x, y]) for (x, y), n in Counter(cell for cell, _ in cells).items()]
+        expected += [
+            (name_a, x, name_b, y, n, flagged[x, y]) for (x, y), n in Counter(cell for cell, _ in cells).items()
+        ]
     assert_rows(crosstabs(skewed.coalesce(1), [("key", "value"), ("position", "id")], F.col("value") == 1), expected)
 
 

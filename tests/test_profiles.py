@@ -19,7 +19,11 @@ NAN = float("nan")
 
 
 def test_profile_of_odd_columns(spark):
-    rows = [(0.0, "", at(days=67, hours=2, minutes=30, milliseconds=999), 1), (-0.0, " ", None, 1), (NAN, None, None, 2)]
+    rows = [
+        (0.0, "", at(days=67, hours=2, minutes=30, milliseconds=999), 1),
+        (-0.0, " ", None, 1),
+        (NAN, None, None, 2),
+    ]
     odd = table(spark, "`a.b` double, text string, ts timestamp_ntz, id int, unset boolean", rows)
     gap = "2025-03-09 02:30:00"
     assert_rows(profile.column_profile(odd, ids=["id"]), [
@@ -44,14 +48,23 @@ def test_correlations_survive_huge_offsets_and_columns_constant_on_the_shared_ro
     numbers = table(spark, "a double, far double, fixed double, locally_fixed double, outlier double, unset int", rows)
     coefficient = float(np.corrcoef(x, y)[0, 1])
     assert_rows(associations.correlations(numbers, numbers.columns).where("column_a = 'a'").drop("column_a"), [
-        ("far", 50, coefficient), ("fixed", 50, None), ("locally_fixed", 50, None), ("outlier", 50, coefficient), ("unset", 0, None),
+        ("far", 50, coefficient),
+        ("fixed", 50, None),
+        ("locally_fixed", 50, None),
+        ("outlier", 50, coefficient),
+        ("unset", 0, None),
     ])
 
 
 def test_associations_range_from_none_to_perfect(spark):
     rows = [("x", "p", "1", "k"), ("x", "p", "2", "k"), (None, "q", "1", "k"), (None, "q", "2", "k")]
-    found = associations.categorical_associations(table(spark, "a string, b string, c string, d string", rows), list("abcd"))
-    assert_rows(found.where("column_a = 'a'"), [("a", "b", 2, 2, 4.0, 1.0), ("a", "c", 2, 2, 0.0, 0.0), ("a", "d", 2, 1, 0.0, None)])
+    found = associations.categorical_associations(
+        table(spark, "a string, b string, c string, d string", rows), list("abcd")
+    )
+    assert_rows(
+        found.where("column_a = 'a'"),
+        [("a", "b", 2, 2, 4.0, 1.0), ("a", "c", 2, 2, 0.0, 0.0), ("a", "d", 2, 1, 0.0, None)],
+    )
 
 
 def test_the_approximate_profile_keeps_its_bounds(spark, data_dir):
@@ -105,7 +118,10 @@ def test_onboarding_again_replaces_that_dataset_only(spark, tmp_path):
 
 def test_every_finding_and_file_gets_a_narrative(spark, data_dir):
     narratives = insight_narratives(spark, data_dir).collect()
-    assert Counter(row.dataset for row in narratives) == {"card_auths": 10, "json_files": len(read_rows(data_dir, "json_files"))}
+    assert Counter(row.dataset for row in narratives) == {
+        "card_auths": 10,
+        "json_files": len(read_rows(data_dir, "json_files")),
+    }
     assert all(row.explanation and row.recommendation for row in narratives)
     (failed_checks,) = [row for row in narratives if row.subject == "verification_status=failed"]
     assert "fewer" in failed_checks.explanation and "verification" in failed_checks.recommendation

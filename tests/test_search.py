@@ -21,7 +21,12 @@ QUESTIONS = "item_id bigint, text string"
 @pytest.fixture(scope="module")
 def index(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("index"))
-    texts = [(1, "fruit", "the Äpfel, the pear"), (2, "fruit", "the Äpfel, the pear"), (3, "tools", "the saw"), (4, None, "the x_1")]
+    texts = [
+        (1, "fruit", "the Äpfel, the pear"),
+        (2, "fruit", "the Äpfel, the pear"),
+        (3, "tools", "the saw"),
+        (4, None, "the x_1"),
+    ]
     index_documents(spark, table(spark, DOCUMENTS, texts), path)
     return path
 
@@ -43,13 +48,19 @@ def test_outcomes_are_routed_and_upserted(spark, index, tmp_path):
 
 
 def test_many_shards_and_question_blocks_give_the_same_ranking(spark, small_data_dir, tiny_tasks):
-    assert assert_matches_sql(queries.document_search(spark, small_data_dir), queries.DOCUMENT_SEARCH_SQL, small_data_dir)
+    assert assert_matches_sql(
+        queries.document_search(spark, small_data_dir), queries.DOCUMENT_SEARCH_SQL, small_data_dir
+    )
 
 
 def test_a_text_is_embedded_only_once(spark, tmp_path):
     def embed(texts, run):
-        encoder = model_encoder("lengths", lambda: lambda batch: np.array([[len(text), run] for text in batch], np.float32))
-        return embed_texts(spark, table(spark, "text string", [(text,) for text in texts]), str(tmp_path), encoder=encoder)
+        encoder = model_encoder(
+            "lengths", lambda: lambda batch: np.array([[len(text), run] for text in batch], np.float32)
+        )
+        return embed_texts(
+            spark, table(spark, "text string", [(text,) for text in texts]), str(tmp_path), encoder=encoder
+        )
 
     embed(["a", "a", " ", None], run=1)
     assert_rows(embed(["a", "bb"], run=2).select("embedding"), [([1.0, 1.0],), ([2.0, 2.0],)])

@@ -30,19 +30,27 @@ def payload(*trees):
     return json.dumps({"segments": [{"conditions": tree} for tree in trees]})
 
 
+def of_type(kind, value):
+    if not isinstance(value, kind):
+        raise TypeError(value)
+    return value
+
+
+def as_double(value):
+    return float(value) if type(value) in (int, Decimal) else value
+
+
 def holds(node, row):
-    """Judges every node, so that a malformed one raises whatever its neighbours say."""
+    """Evaluates every node, so that a malformed one raises whatever its neighbours say."""
     if isinstance(node, list):
         return all([holds(child, row) for child in node])
     for key, combine in (("all", all), ("any", any)):
-        if key in node.keys():
-            return combine([holds(child, row) for child in node[key] + []])
+        if key in of_type(dict, node):
+            return combine([holds(child, row) for child in of_type(list, node[key])])
     if "not" in node:
         return not holds(node["not"], row)
-    actual, wanted = (
-        float(value) if type(value) in (int, Decimal) else value for value in (row.get(node["field"] + ""), node["value"])
-    )
-    compare = COMPARISONS.get(node["operator"] + "")
+    actual, wanted = as_double(row.get(of_type(str, node["field"]))), as_double(node["value"])
+    compare = COMPARISONS.get(of_type(str, node["operator"]))
     comparable = type(actual) is type(wanted) and type(actual) in (float, str, bool) and actual == actual
     return bool(compare and comparable and compare(actual, wanted))
 
@@ -54,13 +62,13 @@ def members_of(requests, customers):
         portfolio = request["portfolio_id"]
         rows = [row for row in customers if portfolio is not None and row["portfolio_id"] == portfolio]
         try:
-            definitions = json.loads(request["payload"])["segments"] + []
+            definitions = of_type(list, json.loads(request["payload"])["segments"])
         except (KeyError, TypeError, ValueError):
             continue
         for no, segment in enumerate(definitions, 1):
             try:
                 holds(segment["conditions"], {})
-            except (AttributeError, KeyError, TypeError):
+            except (KeyError, TypeError):
                 continue
             ids = {row["cust_xref_id"] for row in rows if holds(segment["conditions"], row)}
             found[request["request_id"], no] = portfolio, ids - {None}
@@ -109,18 +117,29 @@ def test_approval_rates(spark, data_dir, expected):
 
 def test_random_trees_on_odd_customers(spark, either_plan):
     draw = random.Random(5)
-    values = {"n": [None, 0, 3], "x": [None, float("nan"), -0.0, 2.5], "s": [None, "", "Z", "ﬁ", "𝄞"], "b": [None, True, False]}
+    values = {
+        "n": [None, 0, 3],
+        "x": [None, float("nan"), -0.0, 2.5],
+        "s": [None, "", "Z", "ﬁ", "𝄞"],
+        "b": [None, True, False],
+    }
 
     def tree(depth):
         if depth == 0:
-            return leaf(draw.choice("nxsbS"), draw.choice([*COMPARISONS, "in"]), draw.choice([0, 2.5, "ﬁ", "3", True, None]))
+            return leaf(
+                draw.choice("nxsbS"), draw.choice([*COMPARISONS, "in"]), draw.choice([0, 2.5, "ﬁ", "3", True, None])
+            )
         children = [tree(draw.randrange(depth)) for _ in range(draw.randrange(4))]
         return draw.choice([children, {"all": children}, {"any": children, "not": 1}, {"not": tree(depth - 1)}])
 
     malformed = [None, {"any": None}, {"not": 3}, {"any": [[], {"field": "n"}]}]
     requests = [{"request_id": 1, "portfolio_id": 1, "payload": payload(*[tree(4) for _ in range(300)], *malformed)}]
     customers = [
-        {"cust_xref_id": no % 50 or None, "portfolio_id": 1, **{name: draw.choice(each) for name, each in values.items()}}
+        {
+            "cust_xref_id": no % 50 or None,
+            "portfolio_id": 1,
+            **{name: draw.choice(each) for name, each in values.items()},
+        }
         for no in range(70)
     ]
     people = table(spark, "cust_xref_id bigint, portfolio_id bigint, n int, x double, s string, b boolean", customers)
@@ -129,7 +148,8 @@ def test_random_trees_on_odd_customers(spark, either_plan):
 
 
 def test_nodes_mark_malformed_parts(spark):
-    definition = '{"segments": [{"conditions": [{"not": {"field": "a", "operator": "<", "value": [1.50, "é"]}}, {"any": 1}]}, 7]}'
+    negation = '{"not": {"field": "a", "operator": "<", "value": [1.50, "é"]}}'
+    definition = '{"segments": [{"conditions": [' + negation + ', {"any": 1}]}, 7]}'
     assert_rows(rule_nodes(table(spark, REQUESTS, [(1, 1, definition), (2, 1, "{"), (3, 1, None), (4, 1, "[]")])), [
         (1, 1, "1", None, 0, "all", None, None, None),
         (1, 1, "1.1", "1", 1, "not", None, None, None),
@@ -142,8 +162,10 @@ def test_nodes_mark_malformed_parts(spark):
 def test_translation_word_for_word(spark):
     definition = (
         '{"segments": [{"name": "bigSpenders_30d", "conditions": {"not": 1, "any": ['
-        '{"field": "spend_amt", "operator": ">=", "value": 1.50}, {"not": {"field": "o\'neil", "operator": "~", "value": null}},'
-        '[{"field": "é", "operator": "==", "value": true}, {"field": "x", "operator": "=", "value": {"k": [false]}}]]}},'
+        '{"field": "spend_amt", "operator": ">=", "value": 1.50},'
+        '{"not": {"field": "o\'neil", "operator": "~", "value": null}},'
+        '[{"field": "é", "operator": "==", "value": true},'
+        '{"field": "x", "operator": "=", "value": {"k": [false]}}]]}},'
         '{"conditions": []}]}'
     )
     readable = (
@@ -154,8 +176,10 @@ def test_translation_word_for_word(spark):
         '{"field":"X","condition":"is","value":{"k":[false]},"description":"X is {\\"k\\":[false]}"}]}]}},'
         '{"segmentName":"Unnamed Segment","rules":{"type":"all","children":[]}}]}'
     )
-    malformed = [None, "{", "[]", '{"segments": null}', '{"segments": [{}]}', '{"segments": [{"name": 1, "conditions": []}]}',
-                 payload(leaf(1, "=", 1)), payload({"field": "a", "operator": "="})]
+    malformed = [
+        None, "{", "[]", '{"segments": null}', '{"segments": [{}]}', '{"segments": [{"name": 1, "conditions": []}]}',
+        payload(leaf(1, "=", 1)), payload({"field": "a", "operator": "="}),
+    ]
     requests = table(spark, REQUESTS, [(no, 1, text) for no, text in enumerate([definition, "{}", *malformed])])
     assert_rows(readable_rules(requests), [
         (0, True, readable), (1, True, '{"segments":[]}'), *[(no + 2, False, None) for no in range(len(malformed))],
@@ -168,7 +192,9 @@ def test_translations_and_nodes_describe_the_same_trees(spark, data_dir):
         below = [node for place, child in enumerate(children, 1) for node in shape(child, f"{path}.{place}")]
         return [(path, rules.get("type", "leaf")), *below]
 
-    readable = {request: json.loads(text) for request, ok, text in tuples(queries.segment_translation(spark, data_dir)) if ok}
+    readable = {
+        request: json.loads(text) for request, ok, text in tuples(queries.segment_translation(spark, data_dir)) if ok
+    }
     nodes = queries.segment_rule_nodes(spark, data_dir).select("request_id", "segment_no", "node_path", "node_type")
     assert len(readable) > 50
     assert_rows([node for node in tuples(nodes) if node[0] in readable], [

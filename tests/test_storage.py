@@ -39,7 +39,7 @@ def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
     for n in (-1, -2):
         latest.merge(spark.range(1).selectExpr("md5('7') AS key", f"{n}L AS n"))
     assert latest.superseded() == []
-    assert tuple(latest.read().agg(F.count("*"), F.min("n"), F.count_if(F.col("n").isin(7, -1))).first()) == (5000, -2, 0)
+    assert_rows(latest.read().agg(F.count("*"), F.min("n"), F.count_if(F.col("n").isin(7, -1))), [(5000, -2, 0)])
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
@@ -94,7 +94,8 @@ def test_the_cache_serves_only_complete_results_of_the_same_question_and_data(sp
 
     def total(rows, factor):
         calls.append(factor)
-        return rows.select(F.sum("n") * factor if len(calls) > 1 else F.raise_error("stopped").cast("long")).toDF("total")
+        value = F.sum("n") * factor if len(calls) > 1 else F.raise_error("stopped").cast("long")
+        return rows.select(value.alias("total"))
 
     def ask(factor):
         answer = cached_analysis(spark, str(tmp_path / "cache"), str(dataset), "total", total, factor=factor)

@@ -10,13 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyglass.jobs.memory import read_store
 from tallyglass.operators.auth_events import parse_events
 from tallyglass.queries.chat import STREAM_CHAT_SESSIONS_SQL
 from tallyglass.queries.fraud import STREAM_FRAUD_FLAGS_SQL
 from tallyglass.queries.insights import STREAM_DECLINE_ALERTS_SQL, STREAM_WINDOW_METRICS_SQL
 from tallyglass.queries.memory import STREAM_MEMORY_SAVE_SQL
 from tallyglass.queries.topics import STREAM_AUTH_UPSERT_SQL, TOPIC_CONSUME_SQL, TOPIC_PUBLISH_SQL
-from tallyglass.jobs.memory import read_store
 from tallyglass.sources.schemas import CARD_AUTHS, TOPIC_RECORDS
 from tallyglass.sources.streams import from_kafka
 from tallyglass.sources.tables import empty_table, load, table_path
@@ -64,8 +64,12 @@ def deliver_with_a_crash(monkeypatch, data_dir, inbox):
     return deliver
 
 
-def test_a_consumer_group_resumes_and_a_new_one_starts_from_the_earliest(spark, data_dir, inbox, output, deliver_with_a_crash):
-    deliver_with_a_crash("topic_records", "msg_value", topics, partial(topics.consume_topic, spark, inbox, TOPIC, "old", output))
+def test_a_consumer_group_resumes_and_a_new_one_starts_from_the_earliest(
+    spark, data_dir, inbox, output, deliver_with_a_crash
+):
+    deliver_with_a_crash(
+        "topic_records", "msg_value", topics, partial(topics.consume_topic, spark, inbox, TOPIC, "old", output)
+    )
     topics.consume_topic(spark, inbox, TOPIC, "new", output).awaitTermination()
     for group in ("old", "new"):
         assert_matches_sql(topics.received_records(spark, TOPIC, group, output), TOPIC_CONSUME_SQL, data_dir)
@@ -85,13 +89,17 @@ def test_states_and_quarantine_survive_a_crash_and_any_order(spark, data_dir, in
     job = partial(payments.track_auth_states, spark, table_path(data_dir, "card_auths"), inbox, TOPIC, output)
     deliver_with_a_crash("topic_records", "partition_id", payments, job)
     assert_matches_sql(payments.auth_states(spark, output), STREAM_AUTH_UPSERT_SQL, data_dir)
-    invalid = parse_events(load(spark, data_dir, "topic_records").distinct()).where(f"topic = '{TOPIC}' AND reason IS NOT NULL")
+    invalid = parse_events(load(spark, data_dir, "topic_records").distinct()).where(
+        f"topic = '{TOPIC}' AND reason IS NOT NULL"
+    )
     columns = ("partition_id", "log_offset", "reason")
     assert_rows(spark.read.parquet(f"{output}/quarantine").select(*columns), invalid.select(*columns))
 
 
 def test_window_metrics_survive_a_crash(spark, data_dir, inbox, output, deliver_with_a_crash):
-    deliver_with_a_crash("card_auths", "received_ts", payments, partial(payments.track_window_metrics, spark, inbox, output))
+    deliver_with_a_crash(
+        "card_auths", "received_ts", payments, partial(payments.track_window_metrics, spark, inbox, output)
+    )
     assert_matches_sql(payments.window_metrics(spark, output), STREAM_WINDOW_METRICS_SQL, data_dir)
     _, late = run_sql("SELECT DISTINCT auth_id FROM card_auths WHERE received_ts > auth_ts + INTERVAL 1 HOUR", data_dir)
     assert_rows(spark.read.parquet(f"{output}/late").select("auth_id"), late)
@@ -132,7 +140,12 @@ def test_open_sessions_survive_a_crash(spark, data_dir, inbox, output, deliver_w
 def test_memories_are_saved_once_across_a_crash(spark, data_dir, inbox, output, deliver_with_a_crash):
     store = f"{output}/store"
     load(spark, data_dir, "memories").write.parquet(store)
-    deliver_with_a_crash("chat_requests", "logged_ts", chat, partial(chat.save_memory_stream, spark, inbox, store, f"{output}/checkpoint"))
+    deliver_with_a_crash(
+        "chat_requests",
+        "logged_ts",
+        chat,
+        partial(chat.save_memory_stream, spark, inbox, store, f"{output}/checkpoint"),
+    )
     stored = read_store(spark, store)
     assert stored.select("id").distinct().count() == stored.count()
     assert_matches_sql(stored.where("request_id IS NOT NULL").drop("id"), STREAM_MEMORY_SAVE_SQL, data_dir)
@@ -148,13 +161,16 @@ def test_only_one_well_typed_json_object_is_a_valid_event(spark):
         "no_value": [None],
         "not_a_json_object": [
             "", "7", "null", f"[{message()}]", message()[:-1], message() + " x", message() + message(),
-            f"{message()},{message()}", message() + ',{"seal":1}]', message(other=float("nan")), message().replace('"', "'"),
+            f"{message()},{message()}", message() + ',{"seal":1}]', message(other=float("nan")),
+            message().replace('"', "'"),
         ],
         "bad_auth_id": [message(auth_id=value) for value in ("1", 1.5, 2**63, True, None)] + ["{}"],
         "bad_approval_status": [message(approval_status=value) for value in (1, None, ["a"])],
         "bad_event_ts": [
             message(event_ts=value)
-            for value in ("2025-02-30T00:00:00", "2025-01-01T24:00:00", "2025-01-01 00:00:00", "2025-01-01T00:00:00Z", 5)
+            for value in (
+                "2025-02-30T00:00:00", "2025-01-01T24:00:00", "2025-01-01 00:00:00", "2025-01-01T00:00:00Z", 5
+            )
         ],
     }
     expected = [(text, reason) for reason, texts in cases.items() for text in texts]
