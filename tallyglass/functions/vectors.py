@@ -5,6 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+# Rows that are compared with all centres at once.
+ROWS_PER_PRODUCT = 1024
+# More than the relative error of ``squared_distances``.
+ROUNDING = 1e-10
+
 
 def as_matrix(vectors: pa.ListArray, unit_length: bool = False) -> np.ndarray:
     """Non-null vectors of equal size as rows of doubles; with ``unit_length`` none may be all zeros."""
@@ -22,3 +27,17 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     squares += np.vecdot(left, left)[:, None]
     squares += np.vecdot(right, right)
     return np.maximum(squares, 0, out=squares)
+
+
+def spread_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """At most ``count`` centres for a small sample: k-means++ seeds, each moved to the mean of its rows."""
+    random, squares = np.random.default_rng(0), np.vecdot(sample, sample)
+    seeds, gaps = [0], np.full(len(sample), np.inf)
+    while len(seeds) < count:
+        gaps = np.clip(squares + squares[seeds[-1]] - 2 * (sample @ sample[seeds[-1]]), 0, gaps)
+        if not gaps.any():
+            break
+        seeds.append(random.choice(len(sample), p=gaps / gaps.sum()))
+    parts = np.split(sample, range(ROWS_PER_PRODUCT, len(sample), ROWS_PER_PRODUCT))
+    nearest = np.concatenate([squared_distances(part, sample[seeds]).argmin(axis=1) for part in parts])
+    return np.array([sample[nearest == seed].mean(axis=0) for seed in np.unique(nearest)])

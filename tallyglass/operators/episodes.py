@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.operators.conversations import in_session, step_text
-from tallyglass.plans.ordered import Following, GroupOrder, earlier_rows, row_number
+from tallyglass.plans.ordered import Following, GreatestBefore, GroupOrder, row_number
 from tallyglass.plans.ranking import top_k
 
 USER, AGENT = "user", "metaagent"
@@ -56,39 +54,6 @@ def session_traces(episodes: DataFrame, sessions: DataFrame, n: int = RECENT_EVE
     )
 
 
-@dataclass(frozen=True)
-class _GreatestBefore:
-    """The ``n`` greatest non-null values among the earlier rows, as a scan for ``GroupOrder``.
-
-    Each running maximum hands the value that it displaces, or does not take, on to the next.
-    All of them share one sort.
-    """
-
-    value: Column
-    n: int
-
-    def within_block(self, rows, name, window):
-        places = [f"_{name}_{place}" for place in range(self.n)]
-        rows, offered = rows.withColumn(name, self.value), F.col(name)
-        for place in places:
-            rows = rows.withColumn(place, F.max(offered).over(earlier_rows(window)))
-            handed_on = F.when(offered.isNotNull() & F.col(place).isNotNull(), F.least(offered, place))
-            rows = rows.withColumn(name, handed_on)
-        return rows.withColumn(name, F.array_compact(F.array(*places))).drop(*places)
-
-    def summary(self, found, order):
-        return self._greatest(F.array_compact(F.max_by(F.array_append(found, self.value), order)))
-
-    def carried(self, summary, blocks):
-        return self._greatest(F.flatten(F.collect_list(summary).over(earlier_rows(blocks))))
-
-    def complete(self, found, carried):
-        return F.coalesce(self._greatest(F.concat(found, carried)), found)
-
-    def _greatest(self, values: Column) -> Column:
-        return F.slice(F.sort_array(values, asc=False), 1, self.n)
-
-
 def traces_before(requests: DataFrame, episodes: DataFrame, n: int = RECENT_EVENTS) -> DataFrame:
     """Per valid request: as ``episodic_trace``, the last ``n`` events of its session with an earlier time.
 
@@ -100,7 +65,7 @@ def traces_before(requests: DataFrame, episodes: DataFrame, n: int = RECENT_EVEN
     timeline = asked.unionByName(happened, allowMissingColumns=True)
     # A request has no episode_id, which puts it ahead of the events of the same instant.
     swept = GroupOrder.of(timeline, ["session_id"], ["ts", "episode_id"]).scan(
-        timeline, recent=_GreatestBefore(F.col("event"), n)
+        timeline, recent=GreatestBefore(F.col("event"), n)
     )
     return swept.where("episode_id IS NULL").select("request_id", _trace(F.col("recent")).alias("episodic_trace"))
 

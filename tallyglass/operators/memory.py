@@ -11,7 +11,7 @@ from tallyglass.functions.text import strip
 from tallyglass.functions.times import epoch_micros
 from tallyglass.operators.conversations import in_session
 from tallyglass.operators.episodes import NOTHING, traces_before
-from tallyglass.operators.vector_search import VectorSearch, has_direction
+from tallyglass.operators.vector_search import APPROXIMATE_REACH, VectorSearch, has_direction
 from tallyglass.plans.ranking import first_per_key, top_k
 from tallyglass.plans.skew import salted_join
 
@@ -26,9 +26,6 @@ IDENTITY = ("session_id", "user_id", "message")
 MEMORY_SLOT, TRACE_SLOT = "{{retrieved_memory}}", "{{episodic_trace}}"
 CONTEXT_TEMPLATE = f"--- SEMANTIC MEMORY ---\n{MEMORY_SLOT}\n\n--- EPISODIC MEMORY ---\n{TRACE_SLOT}"
 
-# The share of the exact search radius that approximate search covers in other cells.
-APPROXIMATE_REACH = 0.3
-
 
 def candidates(requests: DataFrame, *extra: str) -> DataFrame:
     """The rows that could become memories, as they would be stored. Copies stay."""

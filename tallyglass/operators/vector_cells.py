@@ -1,0 +1,109 @@
+"""Dividing large sets of vectors into cells, each of which holds the vectors nearest to its centre.
+
+A set is named by its ``scope``, and its cells are the scopes ``<scope>/0``,
+``<scope>/1`` and so on, which can be divided in turn. Every scope has its own
+centres. They are fitted and used inside tasks, and never gathered in one place.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyglass.functions.vectors import (
+    ROUNDING,
+    ROWS_PER_PRODUCT,
+    as_matrix,
+    lengths,
+    spread_centres,
+    squared_distances,
+)
+from tallyglass.plans.batches import at_most, runs
+from tallyglass.plans.scratch import materialize
+from tallyglass.plans.skew import task_count
+
+_SAMPLES_PER_CELL = 16
+# Cells come out this many to a tile, which leaves room for uneven ones.
+_CELLS_PER_TILE = 16
+_MAX_SAMPLED_TILES = 4
+
+
+@dataclass(frozen=True)
+class Division:
+    """The ``centres`` of the scopes that are divided, and their ``sizes`` in ``items`` and ``queries``."""
+
+    sizes: DataFrame
+    centres: DataFrame
+    by_direction: bool
+
+    @classmethod
+    def fit(cls, items: DataFrame, sizes: DataFrame, tile_rows: int, by_direction: bool) -> Division | None:
+        """Fit centres to a bounded sample of each scope with over ``tile_rows`` items; None if none can be divided."""
+
+        def fit_scope(sample: pa.Table) -> pa.Table:
+            vectors = as_matrix(sample["vector"].combine_chunks(), by_direction)
+            centres = spread_centres(np.unique(vectors, axis=0), max(1, len(vectors) // _SAMPLES_PER_CELL))
+            return pa.table({"scope": sample["scope"][:1], "cells": [len(centres)], "centres": [centres.tobytes()]})
+
+        share = _SAMPLES_PER_CELL * _CELLS_PER_TILE / tile_rows
+        wanted = F.least(F.col("items") * share, F.lit(_MAX_SAMPLED_TILES * tile_rows))
+        centres = materialize(
+            items.join(sizes, "scope")
+            .where((F.col("items") > tile_rows) & (F.pmod(F.xxhash64("scope", "vector"), "items") < wanted))
+            .select("scope", "vector")
+            .distinct()
+            .groupBy("scope")
+            .applyInArrow(fit_scope, "scope string, cells bigint, centres binary")
+            .where("cells > 1")
+        )
+        return None if centres.isEmpty() else cls(sizes, centres.drop("cells"), by_direction)
+
+    def apply(self, points: DataFrame) -> DataFrame:
+        """Move each point of a divided scope to its own cell, and copy it to any others within its ``reach``."""
+        by_direction, tasks = self.by_direction, task_count(points.sparkSession)
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = {}
+            for run in runs(at_most(batches, ROWS_PER_PRODUCT), "scope"):
+                scope, head = run["scope"][0].as_py(), run["centres"][0]
+                if head.is_valid:
+                    known = {scope: np.frombuffer(head.as_py())}
+                rows = run.filter(run["centres"].is_null()).drop_columns(["centres"])
+                if len(rows):
+                    yield from _in_cells(rows, scope, known[scope], by_direction) if scope in known else [rows]
+
+        # A scope is dealt into parts, each of which streams past its own copy of the centres.
+        size = F.coalesce(F.col("items") + F.col("queries"), F.lit(1))
+        parts = F.least(F.ceil(size / ROWS_PER_PRODUCT), F.lit(tasks))
+        dealt = points.join(self.sizes, "scope", "left").withColumn("part", F.pmod(F.xxhash64("id"), parts))
+        copies = self.centres.join(self.sizes, "scope").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        in_order = (
+            dealt.unionByName(copies, allowMissingColumns=True)
+            .repartition(tasks, "scope", "part")
+            .sortWithinPartitions("scope", F.col("centres").isNull())
+            .select(*points.columns, "centres")
+        )
+        return in_order.mapInArrow(move, in_order.drop("centres").schema)
+
+
+def _in_cells(rows: pa.RecordBatch, scope: str, centres: np.ndarray, by_direction: bool) -> Iterator[pa.RecordBatch]:
+    vectors = as_matrix(rows["vector"], by_direction)
+    centres = centres.reshape(-1, vectors.shape[1])
+    squares = squared_distances(vectors, centres)
+    row, cell = np.arange(len(rows)), squares.argmin(axis=1)
+    if rows["reach"].null_count < len(rows):
+        # All of a cell lies beyond the plane half-way between its centre and the point's own.
+        slack = (ROUNDING * (lengths(vectors) + lengths(centres).max()) ** 2)[:, None]
+        apart = np.sqrt(squared_distances(centres[cell], centres) + slack)
+        to_plane = (squares - squares[row, cell, None] - slack) / (2 * apart)
+        row, cell = np.nonzero(to_plane <= rows["reach"].fill_null(0).to_numpy()[:, None])
+    names = pa.array([f"{scope}/{number}" for number in range(len(centres))])
+    for moves in at_most([pa.record_batch({"row": row, "cell": cell})], 8 * ROWS_PER_PRODUCT):
+        yield rows.take(moves["row"]).set_column(
+            rows.schema.get_field_index("scope"), "scope", names.take(moves["cell"])
+        )

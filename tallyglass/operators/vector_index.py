@@ -14,42 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.functions.vectors import as_matrix, lengths, squared_distances
+from tallyglass.functions.vectors import ROWS_PER_PRODUCT, as_matrix, lengths, spread_centres
 from tallyglass.plans.batches import at_most
 
-# Rows that are compared with all centres at once.
-ROWS_PER_PRODUCT = 1024
 _CANDIDATES_PER_LIST = 32
 
 
-def rough_centres(vectors: DataFrame, lists: int, by_direction: bool) -> np.ndarray:
-    """At most ``lists`` well-spread centres for the non-null column ``vector``.
+def settled_centres(vectors: DataFrame, lists: int, tolerance: float) -> np.ndarray:
+    """At most ``lists`` centres of length 1 for the directions of the column ``vector``.
 
-    They come from k-means++ and one averaging step on a few distinct vectors per list, picked by
-    their hash. ``by_direction`` scales those vectors to length 1 first.
+    They are refined until moving them would raise the mean cosine by at most ``tolerance``.
     """
-    wanted, digest = lists * _CANDIDATES_PER_LIST, F.xxhash64("vector")
-    distinct = vectors.agg(F.approx_count_distinct(digest)).first()[0]
-    # Thinning first keeps every task from sending its own full set of candidates.
-    cut = int((min(2 * wanted / max(distinct, 1), 1) - 0.5) * 2**64) - 1
-    drawn = vectors.where(digest <= cut).select("vector").distinct().orderBy(digest).limit(wanted).toArrow()
-    if not len(drawn):
-        return np.empty((0, 0))
-    candidates, random = as_matrix(drawn["vector"].combine_chunks(), by_direction), np.random.default_rng(0)
-    seeds, gaps, squares = [0], np.full(len(candidates), np.inf), lengths(candidates) ** 2
-    while len(seeds) < lists:
-        gaps = np.clip(squares + squares[seeds[-1]] - 2 * (candidates @ candidates[seeds[-1]]), 0, gaps)
-        if not gaps.any():
-            break
-        seeds.append(random.choice(len(candidates), p=gaps / gaps.sum()))
-    parts = np.split(candidates, range(ROWS_PER_PRODUCT, len(candidates), ROWS_PER_PRODUCT))
-    nearest = np.concatenate([squared_distances(part, candidates[seeds]).argmin(axis=1) for part in parts])
-    return np.array([candidates[nearest == seed].mean(axis=0) for seed in np.unique(nearest)])
-
-
-def settled_centres(vectors: DataFrame, lists: int, tolerance: float) -> np.ndarray:
-    """Centres of length 1, refined until moving them would raise the mean cosine by at most ``tolerance``."""
-    rough = rough_centres(vectors, lists, by_direction=True)
+    rough = _rough_centres(vectors, lists)
     centres = _directions(rough, otherwise=np.eye(1, rough.shape[1]))
     while len(centres):
         sums, members = _list_sums(vectors, centres)
@@ -59,6 +35,18 @@ def settled_centres(vectors: DataFrame, lists: int, tolerance: float) -> np.ndar
     return centres
 
 
+def _rough_centres(vectors: DataFrame, lists: int) -> np.ndarray:
+    """Starting points from a few distinct vectors per list, picked by their hash."""
+    wanted, digest = lists * _CANDIDATES_PER_LIST, F.xxhash64("vector")
+    distinct = vectors.agg(F.approx_count_distinct(digest)).first()[0]
+    if not distinct:
+        return np.empty((0, 0))
+    # Thinning first keeps every task from sending its own full set of candidates.
+    thinned = vectors.where(F.pmod(digest, F.lit(distinct)) < 2 * wanted)
+    drawn = thinned.select("vector").distinct().orderBy(digest).limit(wanted).toArrow()
+    return spread_centres(as_matrix(drawn["vector"].combine_chunks(), unit_length=True), lists)
+
+
 def _directions(rows: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
     scale = lengths(rows)[:, None]
     return np.where(scale > 0, rows / np.where(scale > 0, scale, 1), otherwise)

@@ -4,8 +4,8 @@ Queries only meet items of their own *scope*, such as a session. The unit of wor
 is a *tile*, a bounded set of queries and items that one matrix product compares.
 Only the best ``k`` per query leave it, so pairs are never shuffled.
 
-An ordinary scope is one tile. A large one is divided into cells around k-means
-centres. A query searches its own cell first, and then only the cells whose
+An ordinary scope is one tile. A large one is divided into cells, and those again,
+until they fit. A query searches its own cell first, and then only the cells whose
 border is nearer than its k-th neighbour so far. That is exact; shortening the
 ``reach`` to other cells makes it approximate and cheaper.
 """
@@ -20,24 +20,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tallyglass.functions.vectors import as_matrix, lengths, squared_distances
-from tallyglass.operators.vector_index import ROWS_PER_PRODUCT, rough_centres
-from tallyglass.plans.batches import at_most, group_ends, whole_groups
+from tallyglass.functions.vectors import ROUNDING, ROWS_PER_PRODUCT, as_matrix, lengths, squared_distances
+from tallyglass.operators.vector_cells import Division
+from tallyglass.plans.batches import group_ends, whole_groups
+from tallyglass.plans.ordered import GreatestBefore, GroupOrder
 from tallyglass.plans.ranking import top_k
 from tallyglass.plans.scratch import lookup_table, materialize
-from tallyglass.plans.skew import salted_join, task_count
+from tallyglass.plans.skew import task_count
 
 TILE_ROWS_SETTING = "spark.tallyglass.tileRows"
 DEFAULT_TILE_ROWS = 4096
-MAX_CELLS = 4096
+# This reach finds about 99 in 100 true neighbours, even among 64-dimensional vectors without clusters.
+APPROXIMATE_REACH = 0.3
 
 _POINT = ("scope", "is_query", "id", "vector", "time", "tie")
-_CELL = ["scope", "cell"]
+# A division makes up to a thousand cells, so this many suffice for any store.
+_MAX_DIVISIONS = 4
 _PAIRS_PER_PRODUCT = 1 << 20
-# More than the relative error of a distance that is taken from a matrix product.
-_ROUNDING = 1e-10
 
 
 def has_direction(vector: str) -> Column:
@@ -63,88 +63,68 @@ class VectorSearch:
         Both inputs have ``scope``, a unique ``id`` and ``vector``, all non-null. If they also have
         the integers ``time`` and ``tie``, a query sees only the items that come before it in these.
         """
-        tile_rows = int(items.sparkSession.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
         points = _as_points(items, False).unionByName(_as_points(queries, True))
-        large = _oversized(points, ["scope"], tile_rows)
+        large = _oversized(points)
         if large is None:
-            return self._best(self._search_tiles(points, F.col("scope")))
-        points = points.join(large, "scope", "left")
-        found = self._search_tiles(points.where("items IS NULL"), F.col("scope"))
-        if largest := large.agg(F.max("items")).first()[0]:
-            found = found.unionByName(self._search_large(points.where("items > 0"), largest, tile_rows))
-        return self._best(found)
+            return self._best(self._search_scopes(points, None))
+        ordinary = self._search_scopes(points.join(large, "scope", "left_anti"), None)
+        return self._best(ordinary.unionByName(self._search_large(points.join(large, "scope", "left_semi"), large)))
 
     def _best(self, found: DataFrame) -> DataFrame:
         closeness = F.desc("cosine") if self.by_direction else F.asc("distance")
         return top_k(found, ["query_id"], [closeness, "item_id"], self.k)
 
-    def _search_large(self, points: DataFrame, largest: int, tile_rows: int) -> DataFrame:
-        # A scope uses as many of the shared centres as suit its own size.
-        points = points.select(*_POINT, F.ceil(F.sqrt("items")).alias("cells"))
-        cells = min(math.ceil(math.sqrt(largest)), MAX_CELLS)
-        centres = rough_centres(points.where("NOT is_query"), cells, self.by_direction)
-        placed = materialize(self._to_cells(points, centres))
-        items, queries = placed.where("NOT is_query"), placed.where("is_query")
-        crowded = _oversized(placed, _CELL, tile_rows)
-        if crowded is not None:
-            items = materialize(self._without_spare_copies(items))
-            crowded = _oversized(items.unionByName(queries), _CELL, tile_rows)
-
-        at_home = materialize(self._best(self._search_cells(items.unionByName(queries), crowded, tile_rows)))
-        bounds = at_home.where(F.col("place") == self.k).select(F.col("query_id").alias("id"), "distance")
-        bounded = queries.join(bounds, "id", "left").fillna(float(self.radius), ["distance"])
-        visiting = items.unionByName(materialize(self._to_cells(bounded, centres)))
-        elsewhere = self._search_cells(visiting, _oversized(visiting, _CELL, tile_rows), tile_rows)
-        return at_home.drop("place").unionByName(elsewhere)
+    def _search_large(self, points: DataFrame, sizes: DataFrame | None) -> DataFrame:
+        # In hexadecimal, no scope can be mistaken for another's cell.
+        top = F.hex("scope")
+        placed = points.withColumns({"scope": top, "top": top, "reach": F.lit(None).cast("double")})
+        sizes, divisions = sizes.withColumn("scope", top), []
+        while sizes is not None and len(divisions) < _MAX_DIVISIONS:
+            division = Division.fit(placed.where("NOT is_query"), sizes, _tile_rows(points), self.by_direction)
+            if division is None:
+                break
+            divisions.append(division)
+            placed = materialize(division.apply(placed))
+            sizes = _oversized(placed)
+        if sizes is not None:
+            placed = materialize(self._without_spare_copies(placed))
+            sizes = _oversized(placed)
+        at_home = materialize(self._best(self._search_scopes(placed, sizes)))
 
-    def _without_spare_copies(self, items: DataFrame) -> DataFrame:
+        bounds = at_home.where(F.col("place") == self.k).select(F.col("query_id").alias("id"), "distance")
+        reach = F.coalesce("distance", F.lit(self.radius)) * self.reach
+        visits = placed.where("is_query").join(bounds, "id", "left")
+        visits = visits.withColumns({"home": F.col("scope"), "scope": F.col("top"), "reach": reach})
+        for division in divisions:
+            visits = division.apply(visits)
+        visits = materialize(visits.where("scope != home").select(*_POINT))
+        visiting = placed.where("NOT is_query").select(*_POINT).union(visits)
+        return at_home.drop("place").unionByName(self._search_scopes(visiting, _oversized(visiting)))
+
+    def _without_spare_copies(self, points: DataFrame) -> DataFrame:
         """Leave out items that no query can return, since ``k`` equal vectors are earlier and have lower ids."""
-        same = ["scope", "vector"]
-        earliest = top_k(items, same, ["time", "tie", "id"], self.k).groupBy(*same).agg(F.max("id").alias("last_id"))
-        return salted_join(items, earliest, same).where("id <= last_id").drop("last_id")
-
-    def _to_cells(self, points: DataFrame, centres: np.ndarray) -> DataFrame:
-        """Give each point its own ``cell``, or, if it has one, the other cells within its ``distance``."""
-        by_direction, reach, visiting = self.by_direction, self.reach, "cell" in points.columns
-        kept = [*_POINT, "cells"]
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in at_most(batches, ROWS_PER_PRODUCT):
-                vectors = as_matrix(batch["vector"], by_direction)
-                rows, squares = np.arange(len(vectors)), squared_distances(vectors, centres)
-                in_use = np.arange(len(centres)) < batch["cells"].to_numpy()[:, None]
-                if visiting:
-                    home = batch["cell"].to_numpy()
-                    slack = _ROUNDING * (lengths(vectors) + lengths(centres).max()) ** 2
-                    # How far the query is from the plane half-way between its own centre and another.
-                    apart = np.sqrt(squared_distances(centres[home], centres) + slack[:, None])
-                    border = (squares - (squares[rows, home] + slack)[:, None]) / np.maximum(2 * apart, 1e-300)
-                    in_use[rows, home] = False
-                    rows, cells = np.nonzero(in_use & (border <= reach * batch["distance"].to_numpy()[:, None]))
-                else:
-                    cells = np.where(in_use, squares, np.inf).argmin(axis=1)
-                for step in range(0, len(rows), 8 * ROWS_PER_PRODUCT):
-                    part = slice(step, step + 8 * ROWS_PER_PRODUCT)
-                    yield batch.select(kept).take(rows[part]).append_column("cell", pa.array(cells[part]))
-
-        return points.mapInArrow(place, T.StructType([*points.select(kept).schema]).add("cell", "long"))
-
-    def _search_cells(self, points: DataFrame, crowded: DataFrame | None, tile_rows: int) -> DataFrame:
-        """Search within cells. A crowded one is dealt into parts, and each query part meets each item part."""
-        if crowded is None:
-            return self._search_tiles(points, F.concat_ws("/", *_CELL))
+        items, priority = points.where("NOT is_query"), F.bitwise_not("id")
+        order = GroupOrder.of(items, ["scope", "vector"], ["time", "tie", "id"])
+        ranked = order.scan(items, ahead=GreatestBefore(priority, self.k))
+        needed = F.coalesce(priority > F.get("ahead", self.k - 1), F.lit(True))
+        return ranked.where(needed).drop("ahead").unionByName(points.where("is_query"))
+
+    def _search_scopes(self, points: DataFrame, oversized: DataFrame | None) -> DataFrame:
+        """Search within scopes. An oversized one is dealt into parts, and each query part meets each item part."""
+        if oversized is None:
+            return self._search_tiles(points, F.col("scope"))
 
         def parts(size: str, of_queries: bool) -> Column:
-            number = F.greatest(F.ceil(F.col(size) / tile_rows), F.lit(1))
+            number = F.greatest(F.ceil(F.col(size) / _tile_rows(points)), F.lit(1))
             own = F.array(F.pmod(F.xxhash64("id"), number))
             return F.explode(F.when(F.col("is_query") == of_queries, own).otherwise(F.sequence(F.lit(0), number - 1)))
 
         dealt = (
-            points.join(crowded, _CELL, "left")
+            points.join(oversized, "scope", "left")
             .withColumn("query_part", parts("queries", True))
             .withColumn("item_part", parts("items", False))
         )
-        return self._search_tiles(dealt, F.concat_ws("/", *_CELL, "query_part", "item_part"))
+        return self._search_tiles(dealt, F.concat_ws("/", "scope", "query_part", "item_part"))
 
     def _search_tiles(self, points: DataFrame, tile: Column) -> DataFrame:
         k, radius, by_direction = self.k, self.radius, self.by_direction
@@ -167,12 +147,16 @@ def _as_points(df: DataFrame, is_query: bool) -> DataFrame:
     return df.withColumns({**missing, "is_query": F.lit(is_query)}).select(*_POINT)
 
 
-def _oversized(points: DataFrame, keys: list[str], tile_rows: int) -> DataFrame | None:
-    """The groups with more queries or items than a tile holds, if there are any."""
-    sizes = points.groupBy(*keys).agg(
+def _tile_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
+
+
+def _oversized(points: DataFrame) -> DataFrame | None:
+    """The scopes with more queries or items than a tile holds, if there are any."""
+    sizes = points.groupBy("scope").agg(
         F.count_if("is_query").alias("queries"), F.count_if(~F.col("is_query")).alias("items")
     )
-    return lookup_table(sizes.where(F.greatest("queries", "items") > tile_rows))
+    return lookup_table(sizes.where(F.greatest("queries", "items") > _tile_rows(points)))
 
 
 def _search_batch(batch: pa.RecordBatch, k: int, radius: float, by_direction: bool) -> pa.RecordBatch:
@@ -212,7 +196,7 @@ def _closest(
     rough = np.where(visible, squared_distances(asked, stored), np.inf)
     last = min(k, len(stored)) - 1
     limit = np.minimum(np.partition(rough, last, axis=1)[:, last], radius**2)
-    slack = _ROUNDING * (lengths(asked) + lengths(stored).max()) ** 2
+    slack = ROUNDING * (lengths(asked) + lengths(stored).max()) ** 2
     row, column = np.nonzero(visible & (rough <= (limit + slack)[:, None]))
 
     distance = np.empty(len(row))

@@ -33,6 +33,14 @@ def group_ends(batch: pa.RecordBatch, key: str) -> list[int]:
     return pc.run_end_encode(batch[key]).run_ends.to_pylist()
 
 
+def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that each have a single key."""
+    for batch in batches:
+        ends = group_ends(batch, key)
+        for start, end in zip([0, *ends], ends):
+            yield batch.slice(start, end - start)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Rows sorted by ``key``, in batches that end where a group does. Groups must be of bounded size."""
     unfinished = None

@@ -24,11 +24,11 @@ _BLOCK = "_block"
 _SAMPLES_PER_BLOCK = 40
 
 
-def earlier_rows(window: WindowSpec) -> WindowSpec:
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def all_rows(window: WindowSpec) -> WindowSpec:
+def _all_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -62,7 +62,7 @@ class RunningSum:
         return F.sum(self.value)
 
     def carried(self, summary, blocks):
-        return F.sum(summary).over(earlier_rows(blocks))
+        return F.sum(summary).over(_earlier_rows(blocks))
 
     def complete(self, found, carried):
         return found + F.coalesce(carried, F.lit(0))
@@ -80,13 +80,13 @@ class GroupSum:
     value: Column
 
     def within_block(self, rows, name, window):
-        return rows.withColumn(name, F.sum(self.value).over(all_rows(window)))
+        return rows.withColumn(name, F.sum(self.value).over(_all_rows(window)))
 
     def summary(self, found, order):
         return F.sum(self.value)
 
     def carried(self, summary, blocks):
-        return F.sum(summary).over(all_rows(blocks))
+        return F.sum(summary).over(_all_rows(blocks))
 
     def complete(self, found, carried):
         return F.coalesce(carried, found)
@@ -99,18 +99,51 @@ class MaxBefore:
     value: Column
 
     def within_block(self, rows, name, window):
-        return rows.withColumn(name, F.max(self.value).over(earlier_rows(window)))
+        return rows.withColumn(name, F.max(self.value).over(_earlier_rows(window)))
 
     def summary(self, found, order):
         return F.max(self.value)
 
     def carried(self, summary, blocks):
-        return F.max(summary).over(earlier_rows(blocks))
+        return F.max(summary).over(_earlier_rows(blocks))
 
     def complete(self, found, carried):
         return F.greatest(found, carried)
 
 
+@dataclass(frozen=True)
+class GreatestBefore:
+    """The ``n`` greatest non-null values among the earlier rows, greatest first.
+
+    Each running maximum hands the value that it displaces, or does not take, on to the next.
+    All of them share one sort.
+    """
+
+    value: Column
+    n: int
+
+    def within_block(self, rows, name, window):
+        places = [f"_{name}_{place}" for place in range(self.n)]
+        rows, offered = rows.withColumn(name, self.value), F.col(name)
+        for place in places:
+            rows = rows.withColumn(place, F.max(offered).over(_earlier_rows(window)))
+            handed_on = F.when(offered.isNotNull() & F.col(place).isNotNull(), F.least(offered, place))
+            rows = rows.withColumn(name, handed_on)
+        return rows.withColumn(name, F.array_compact(F.array(*places))).drop(*places)
+
+    def summary(self, found, order):
+        return self._greatest(F.array_compact(F.max_by(F.array_append(found, self.value), order)))
+
+    def carried(self, summary, blocks):
+        return self._greatest(F.flatten(F.collect_list(summary).over(_earlier_rows(blocks))))
+
+    def complete(self, found, carried):
+        return F.coalesce(self._greatest(F.concat(found, carried)), found)
+
+    def _greatest(self, values: Column) -> Column:
+        return F.slice(F.sort_array(values, asc=False), 1, self.n)
+
+
 @dataclass(frozen=True)
 class Previous:
     """A non-null value of the row just before; null on a group's first row."""

@@ -68,6 +68,17 @@ def test_exact_search_equals_comparing_everything(spark, either_plan):
     ])
 
 
+def test_among_equal_vectors_the_lowest_earlier_ids_win(spark, either_plan):
+    times = np.random.default_rng(2).permutation(300).tolist()
+    schema = "scope string, id bigint, vector array<float>, time bigint"
+    points = table(spark, schema, [("one", no, [1.0, 2.0], time) for no, time in enumerate(times)])
+    assert_rows(VectorSearch(k=3).nearest(points, points).select("query_id", "place", "item_id"), [
+        (query, place, item)
+        for query, now in enumerate(times)
+        for place, item in enumerate([no for no, time in enumerate(times) if time < now][:3], 1)
+    ])
+
+
 def test_the_index_has_settled_and_every_memory_is_in_its_nearest_list(spark, data_dir):
     memories = directions(read_rows(data_dir, "memories"), "id")
     ids, lists, shown, cosines = map(np.array, zip(*tuples(memory_index_lists(spark, data_dir))))
