@@ -54,7 +54,7 @@ def read_episodes(spark: SparkSession, log: str) -> DataFrame:
 
 def append_episodes(spark: SparkSession, requests: Source, log: str) -> DataFrame:
     """Append the supervisor's decisions to the episodic log, and return the events that were new."""
-    missing = not_yet_stored(decision_events(read_table(spark, requests)), log, ["request_id", "event_no"])
+    missing = not_yet_stored(decision_events(read_table(spark, requests)), log, ["request_id", "event_no"], near="ts")
     last_id = read_episodes(spark, log).agg(F.max("episode_id")).first()[0] or 0
     with_episode_ids(materialize(missing), after=last_id).write.mode("append").parquet(log)
     return read_episodes(spark, log).where(F.col("episode_id") > last_id)

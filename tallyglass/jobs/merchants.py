@@ -45,9 +45,11 @@ def ingest_scrapes(spark: SparkSession, inbox: str, output: str, *, multi_line:
         "payment_modes": (scrapes.listed_payment_modes(good), ["request_id", "position"]),
         "contacts": (scrapes.listed_contacts(good), ["request_id", "channel"]),
         "policies": (scrapes.listed_policies(good), ["request_id"]),
-        "quarantine": (bad.where(F.col("reason") != scrapes.ACCEPTED), ["envelope"]),
     }
-    concurrently(spark, [partial(append_new, rows, f"{output}/{name}", key) for name, (rows, key) in tables.items()])
+    concurrently(spark, [
+        partial(append_new, bad.where(F.col("reason") != scrapes.ACCEPTED), f"{output}/quarantine", ["envelope"]),
+        *[partial(append_new, rows, f"{output}/{name}", key, "scraped_ts") for name, (rows, key) in tables.items()],
+    ])
     return spark.read.schema(outcomes.schema).parquet(f"{output}/outcomes").drop("scraped_ts")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tallyglass.functions.signal import harmonic_part, hop_length, pre_emphasize
 from tallyglass.plans.expand import expand
 from tallyglass.plans.scratch import materialize
-from tallyglass.plans.skew import salted_join, task_count
+from tallyglass.plans.skew import salted_join
 from tallyglass.sources.audio import BLOCK_SECONDS, BLOCKS_PER_BATCH
 
 # From samples and their rate to text. It may raise anything when it cannot tell.
@@ -40,7 +40,7 @@ def enhance_vocals(blocks: DataFrame) -> DataFrame:
     )
     surrounded = (
         blocks.select("rec_id", "sample_rate", "frames", F.inline(pieces))
-        .repartition(task_count(blocks.sparkSession), "rec_id", "block_no")
+        .repartition("rec_id", "block_no")
         .groupBy(*_BLOCK)
         .agg(F.map_from_entries(F.collect_list(F.struct("role", "samples"))).alias("pieces"))
         .where(F.map_contains_key("pieces", "own"))

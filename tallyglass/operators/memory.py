@@ -13,6 +13,7 @@ from tallyglass.operators.conversations import in_session
 from tallyglass.operators.episodes import NOTHING, traces_before
 from tallyglass.operators.vector_search import APPROXIMATE_REACH, VectorSearch, has_direction
 from tallyglass.plans.ranking import first_per_key, top_k
+from tallyglass.plans.scratch import broadcast_if_small
 from tallyglass.plans.skew import salted_join
 
 TOP_K = 5
@@ -42,6 +43,10 @@ def candidates(requests: DataFrame, *extra: str) -> DataFrame:
 
 def unsaved(offered: DataFrame, store: DataFrame, order: Sequence[str] = ("ts", "request_id")) -> DataFrame:
     """Of equal ``candidates`` the first in ``order``, unless the store holds it already."""
+    # A small load then meets only its own sessions' memories, and the rest of the store is not shuffled.
+    sessions = broadcast_if_small(offered.select("session_id").distinct())
+    if sessions is not None:
+        store = store.join(sessions, "session_id", "left_semi")
     return first_per_key(offered, IDENTITY, order).join(store.select(*IDENTITY).distinct(), list(IDENTITY), "left_anti")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.text import search_words
 from tallyglass.plans.ranking import first_per_key, top_k
-from tallyglass.plans.scratch import materialize
+from tallyglass.plans.scratch import broadcast_if_small, materialize
 from tallyglass.plans.skew import task_count
 
 TOP_DOCUMENTS = 5
@@ -31,7 +31,7 @@ SCORE_DECIMALS = 9
 TASK_POSTINGS_SETTING = "spark.tallyglass.taskPostings"
 DEFAULT_TASK_POSTINGS = 2_000_000
 
-_BROADCAST_WORDS = 1_000_000
+_BROADCAST_WORDS = 200_000
 _HITS = "item_id bigint, doc_id bigint, score double, has_all_words boolean"
 
 
@@ -67,8 +67,7 @@ def build_index(documents: DataFrame, for_words: DataFrame | None = None) -> Sea
     """An index for this run. If ``for_words`` has few enough distinct words to broadcast, it covers only those."""
     only_words = None
     if for_words is not None:
-        wanted = for_words.select("word").distinct()
-        only_words = F.broadcast(wanted) if wanted.count() <= _BROADCAST_WORDS else None
+        only_words = broadcast_if_small(for_words.select("word").distinct(), _BROADCAST_WORDS)
     postings = materialize(postings_of(documents, only_words))
     return SearchIndex(postings, materialize(vocabulary_of(postings, documents)))
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from tallyglass.operators.vector_cells import Division
 from tallyglass.plans.batches import group_ends, whole_groups
 from tallyglass.plans.ordered import GreatestBefore, GroupOrder
 from tallyglass.plans.ranking import top_k
-from tallyglass.plans.scratch import lookup_table, materialize
+from tallyglass.plans.scratch import broadcast_if_small, materialize
 from tallyglass.plans.skew import task_count
 
 TILE_ROWS_SETTING = "spark.tallyglass.tileRows"
@@ -74,22 +75,12 @@ class VectorSearch:
         closeness = F.desc("cosine") if self.by_direction else F.asc("distance")
         return top_k(found, ["query_id"], [closeness, "item_id"], self.k)
 
-    def _search_large(self, points: DataFrame, sizes: DataFrame | None) -> DataFrame:
+    def _search_large(self, points: DataFrame, sizes: DataFrame) -> DataFrame:
         # In hexadecimal, no scope can be mistaken for another's cell.
         top = F.hex("scope")
-        placed = points.withColumns({"scope": top, "top": top, "reach": F.lit(None).cast("double")})
-        sizes, divisions = sizes.withColumn("scope", top), []
-        while sizes is not None and len(divisions) < _MAX_DIVISIONS:
-            division = Division.fit(placed.where("NOT is_query"), sizes, _tile_rows(points), self.by_direction)
-            if division is None:
-                break
-            divisions.append(division)
-            placed = materialize(division.apply(placed))
-            sizes = _oversized(placed)
-        if sizes is not None:
-            placed = materialize(self._without_spare_copies(placed))
-            sizes = _oversized(placed)
-        at_home = materialize(self._best(self._search_scopes(placed, sizes)))
+        points = points.withColumns({"scope": top, "top": top, "reach": F.lit(None).cast("double")})
+        placed, divisions, crowded = self._divide(points, sizes.withColumn("scope", top))
+        at_home = materialize(self._best(self._search_scopes(placed, crowded)))
 
         bounds = at_home.where(F.col("place") == self.k).select(F.col("query_id").alias("id"), "distance")
         reach = F.coalesce("distance", F.lit(self.radius)) * self.reach
@@ -101,6 +92,24 @@ class VectorSearch:
         visiting = placed.where("NOT is_query").select(*_POINT).union(visits)
         return at_home.drop("place").unionByName(self._search_scopes(visiting, _oversized(visiting)))
 
+    def _divide(self, points: DataFrame, sizes: DataFrame) -> tuple[DataFrame, list[Division], DataFrame | None]:
+        """The points in their final cells, the divisions that lead there, and the cells that are still oversized."""
+        settled, divisions = [], []
+        for _ in range(_MAX_DIVISIONS):
+            division = Division.fit(points.where("NOT is_query"), sizes, _tile_rows(points), self.by_direction)
+            if division is None:
+                break
+            divisions.append(division)
+            points = materialize(division.apply(points))
+            sizes = _oversized(points)
+            if sizes is None:
+                return reduce(DataFrame.unionByName, settled, points), divisions, None
+            settled.append(points.join(sizes, "scope", "left_anti"))
+            points = points.join(sizes, "scope", "left_semi")
+        # What cannot be divided is mostly copies of one vector.
+        points = materialize(self._without_spare_copies(points))
+        return reduce(DataFrame.unionByName, settled, points), divisions, _oversized(points)
+
     def _without_spare_copies(self, points: DataFrame) -> DataFrame:
         """Leave out items that no query can return, since ``k`` equal vectors are earlier and have lower ids."""
         items, priority = points.where("NOT is_query"), F.bitwise_not("id")
@@ -156,7 +165,10 @@ def _oversized(points: DataFrame) -> DataFrame | None:
     sizes = points.groupBy("scope").agg(
         F.count_if("is_query").alias("queries"), F.count_if(~F.col("is_query")).alias("items")
     )
-    return lookup_table(sizes.where(F.greatest("queries", "items") > _tile_rows(points)))
+    oversized = sizes.where(F.greatest("queries", "items") > _tile_rows(points))
+    small = broadcast_if_small(oversized)
+    found = materialize(oversized) if small is None else small
+    return None if found.isEmpty() else found
 
 
 def _search_batch(batch: pa.RecordBatch, k: int, radius: float, by_direction: bool) -> pa.RecordBatch:

@@ -43,9 +43,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def lookup_table(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
-    """Compute a narrow table once, for use in joins: broadcast when it is small, stored when not, None when empty."""
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
+    """A narrow table ready to be broadcast, or None when it is too large."""
     rows = df.limit(max_rows + 1).toArrow()
-    if len(rows) > max_rows:
-        return materialize(df)
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if len(rows) else None
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if len(rows) <= max_rows else None

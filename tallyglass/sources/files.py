@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.functions.times import JSON_MICROSECONDS
-from tallyglass.plans.skew import task_count
 from tallyglass.sources import folders
 from tallyglass.sources.tables import folder_name, replace_table, replacing_writer
 
@@ -49,8 +48,7 @@ def write_whole_files(
     are sorted, on disk if need be, and streamed, so no file has to fit in memory. A file is moved
     into place when it is whole, which makes it safe to run a task again.
     """
-    spark = df.sparkSession
-    address = folders.full_address(spark, folder).replace("s3a://", "s3://")
+    address = folders.full_address(df.sparkSession, folder).replace("s3a://", "s3://")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(address)
@@ -69,7 +67,7 @@ def write_whole_files(
             content.cast("binary").alias("content"),
             F.lit(0 if order is None else order).alias("place"),
         )
-        .repartition(task_count(spark), "name")
+        .repartition("name")
         .sortWithinPartitions("name", "place")
     )
     return replace_table(in_order.mapInArrow(write, "name string, bytes bigint"), f"{folder.rstrip('/')}_files")
