@@ -12,12 +12,12 @@ from pyspark.sql import types as T
 
 from tallyglass.functions.columns import quoted
 from tallyglass.functions.times import moment
+from tallyglass.jobs.registry import ModelRegistry
 from tallyglass.operators import rule_mining
 from tallyglass.operators.classifiers import Classifier, Features, area_under_roc, fit_logistic, fit_trees
 from tallyglass.operators.payments import decided, each_once
 from tallyglass.plans.parallel import concurrently
 from tallyglass.plans.scratch import materialize
-from tallyglass.sources.registry import ModelRegistry
 from tallyglass.sources.schemas import DIMENSIONS, MEASURES
 from tallyglass.sources.tables import Source, empty_table, read_table, replace_table, small_table
 

@@ -1,0 +1,29 @@
+"""Sizes at which plans change shape. Each is a session setting, and none affects an exact result."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Limit(NamedTuple):
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# A key with fewer rows is never split.
+HOT_KEY_ROWS = Limit("spark.tallyglass.hotKeyRows", 10_000)
+# The queries, and the vectors, that one tile of a vector search holds.
+TILE_ROWS = Limit("spark.tallyglass.tileRows", 4096)
+# The index entries, and the question words, that one task of a document search holds.
+TASK_POSTINGS = Limit("spark.tallyglass.taskPostings", 2_000_000)
+# The files that one batch of an unordered stream takes.
+BATCH_BYTES = Limit("spark.tallyglass.batchBytes", 64 << 30)
+# A smaller table is rewritten by every merge; a larger one gathers changes first.
+REWRITE_BELOW_BYTES = Limit("spark.tallyglass.rewriteBelowBytes", 256 << 20)
+# The most rows of a narrow table that are sent to every executor.
+BROADCAST_ROWS = Limit("spark.tallyglass.broadcastRows", 100_000)

@@ -26,6 +26,8 @@ MISSING_NUMBER, MISSING_CATEGORY = -1, "unknown"
 # A model tells this many values of a column apart; any rarer ones count as unseen.
 _MAX_CATEGORIES = 255
 _NUMBER_BINS = 64
+# Trees take only finite numbers, so this stands in for infinity and NaN.
+_HUGE = 1e300
 # A value's rate starts from its column's as if from this many rows.
 _PRIOR_ROWS = 50
 _PROBABILITY_DECIMALS = 6
@@ -64,14 +66,18 @@ class Features:
         for name in self.numbers:
             known = f"abs(double({quoted(name)})) < double('inf')"
             number = f"IF({known}, double({quoted(name)}), 0D)"
-            terms += [f"signum({number}) * sqrt(abs({number}))", f"asinh({number})", f"IF({known}, 0D, 1D)"]
+            terms += [f"signum({number}) * {damp}(abs({number}))" for damp in ("sqrt", "log1p")]
+            terms.append(f"IF({known}, 0D, 1D)")
         for name, evidence in self.categories.items():
             terms.append(f"array({', '.join(f'{weight}D' for weight in (0, *evidence.values()))})[{self._index(name)}]")
         return array_to_vector(wide_array(terms)).alias("features")
 
     def for_trees(self) -> Column:
         """The numbers as they are, then each category as its value's place from 1, or 0 for an unseen one."""
-        terms = [f"nanvl(coalesce(double({quoted(name)}), {MISSING_NUMBER}D), double('inf'))" for name in self.numbers]
+        terms = [
+            f"greatest(least(coalesce(double({quoted(name)}), {MISSING_NUMBER}), {_HUGE}), -{_HUGE})"
+            for name in self.numbers
+        ]
         terms += [f"double({self._index(name)})" for name in self.categories]
         nominal = [
             {"idx": index, "num_vals": len(values) + 1}

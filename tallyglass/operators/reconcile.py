@@ -7,7 +7,7 @@ built: one heavily repeated key would otherwise square the work.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -47,27 +47,35 @@ def compare_columns(
     trg_rows = trg.select(
         column(trg_key).alias("key"), _readings([(c.name, c.measure_trg) for c in columns])
     ).where("key IS NOT NULL")
-    partners = F.count("*").alias("partners")
-    weighted_src = salted_join(src_rows, trg_rows.groupBy("key").agg(partners), ["key"])
-    weighted_trg = salted_join(trg_rows, src_rows.groupBy("key", "segment").agg(partners), ["key"])
+    hot, partners = _hot_on_either_side(src_rows, trg_rows), F.count("*").alias("partners")
+    weighted_src = salted_join(src_rows, trg_rows.groupBy("key").agg(partners), ["key"], hot=hot)
+    weighted_trg = salted_join(trg_rows, src_rows.groupBy("key", "segment").agg(partners), ["key"], hot=hot)
+    weighted = weighted_src.withColumn("in_src", F.lit(True)).unionByName(
+        weighted_trg.withColumn("in_src", F.lit(False))
+    )
+
+    def on_both_sides(metric: str, only_measured: bool) -> Iterator[Column]:
+        for side, measured in (("src", [c.measure_src for c in columns]), ("trg", [c.measure_trg for c in columns])):
+            value = F.max(F.when(F.col("in_src") == (side == "src"), F.col(metric)))
+            yield (F.when(by_column_no(measured), value) if only_measured else value).alias(f"{side}_{metric}")
 
-    totals = (
-        _side_totals(weighted_src, "src")
-        .join(_side_totals(weighted_trg, "trg").drop("tot_cnt"), ["segment", "column_no"])
+    return (
+        _side_totals(weighted)
+        .groupBy("segment", "column_no")
+        .agg(
+            by_column_no([c.name for c in columns]).alias("variable"),
+            by_column_no([c.data_type for c in columns]).alias("data_type"),
+            F.max("pairs").alias("tot_cnt"),
+            *on_both_sides("count", only_measured=False),
+            *on_both_sides("zero_count", only_measured=True),
+            *on_both_sides("mean", only_measured=True),
+        )
+        .select(*METRIC_COLUMNS)
     )
-    measured = {
-        "src": by_column_no([c.measure_src for c in columns]),
-        "trg": by_column_no([c.measure_trg for c in columns]),
-    }
-    return totals.withColumns({
-        "variable": by_column_no([c.name for c in columns]),
-        "data_type": by_column_no([c.data_type for c in columns]),
-        **{
-            f"{side}_{metric}": F.when(applies, F.col(f"{side}_{metric}"))
-            for side, applies in measured.items()
-            for metric in ("zero_count", "mean")
-        },
-    }).select(*METRIC_COLUMNS)
+
+
+def _hot_on_either_side(src_rows: DataFrame, trg_rows: DataFrame) -> HotKeys:
+    return HotKeys.find(src_rows.select("key").union(trg_rows.select("key")), ["key"])
 
 
 def _readings(columns: Sequence[tuple[str, bool]]) -> Column:
@@ -79,17 +87,17 @@ def _readings(columns: Sequence[tuple[str, bool]]) -> Column:
     return wide_array(readings).alias("readings")
 
 
-def _side_totals(weighted: DataFrame, side: str) -> DataFrame:
+def _side_totals(weighted: DataFrame) -> DataFrame:
     value, partners = F.col("value"), F.col("partners")
     filled = F.sum(F.when(value.isNotNull(), partners).otherwise(0))
     return (
-        weighted.select("segment", "partners", F.posexplode_outer("readings").alias("column_no", "value"))
-        .groupBy("segment", "column_no")
+        weighted.select("in_src", "segment", "partners", F.posexplode_outer("readings").alias("column_no", "value"))
+        .groupBy("in_src", "segment", "column_no")
         .agg(
-            F.sum(partners).alias("tot_cnt"),
-            filled.alias(f"{side}_count"),
-            F.sum(F.when(value == 0, partners).otherwise(0)).alias(f"{side}_zero_count"),
-            F.try_divide(F.sum(value * partners), filled).alias(f"{side}_mean"),
+            F.sum(partners).alias("pairs"),
+            filled.alias("count"),
+            F.sum(F.when(value == 0, partners).otherwise(0)).alias("zero_count"),
+            F.try_divide(F.sum(value * partners), filled).alias("mean"),
         )
     )
 
@@ -136,9 +144,8 @@ def value_mismatches(src: DataFrame, trg: DataFrame, key: str, segment: Column)
     src_rows = _numbered(src.withColumn("_segment", segment), key, fields, "src", "_segment AS segment")
     trg_rows = _numbered(trg, key, fields, "trg")
     repeated = materialize(trg_rows.groupBy("key").count().where("count > 1").select("key"))
-    join_src, join_trg = (
-        partial(salted_join, rows, on=["key"], hot=HotKeys.find(rows, ["key"])) for rows in (src_rows, trg_rows)
-    )
+    hot = _hot_on_either_side(src_rows, trg_rows)
+    join_src, join_trg = (partial(salted_join, rows, on=["key"], hot=hot) for rows in (src_rows, trg_rows))
 
     by_row = _mismatches_by_row(join_src(join_trg(repeated, how="left_anti")), fields)
     repeated_src = join_src(repeated, how="left_semi")

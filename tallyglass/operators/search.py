@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.text import search_words
+from tallyglass.limits import TASK_POSTINGS
 from tallyglass.plans.ranking import first_per_key, top_k
 from tallyglass.plans.scratch import broadcast_if_small, materialize
 from tallyglass.plans.skew import task_count
@@ -28,10 +29,7 @@ from tallyglass.plans.skew import task_count
 TOP_DOCUMENTS = 5
 # Scores are compared to this many decimals, so that the order of additions cannot break a tie.
 SCORE_DECIMALS = 9
-TASK_POSTINGS_SETTING = "spark.tallyglass.taskPostings"
-DEFAULT_TASK_POSTINGS = 2_000_000
 
-_BROADCAST_WORDS = 200_000
 _HITS = "item_id bigint, doc_id bigint, score double, has_all_words boolean"
 
 
@@ -65,9 +63,7 @@ def vocabulary_of(postings: DataFrame, documents: DataFrame) -> DataFrame:
 
 def build_index(documents: DataFrame, for_words: DataFrame | None = None) -> SearchIndex:
     """An index for this run. If ``for_words`` has few enough distinct words to broadcast, it covers only those."""
-    only_words = None
-    if for_words is not None:
-        only_words = broadcast_if_small(for_words.select("word").distinct(), _BROADCAST_WORDS)
+    only_words = None if for_words is None else broadcast_if_small(for_words.select("word").distinct())
     postings = materialize(postings_of(documents, only_words))
     return SearchIndex(postings, materialize(vocabulary_of(postings, documents)))
 
@@ -87,7 +83,7 @@ def search(index: SearchIndex, words: DataFrame, k: int = TOP_DOCUMENTS) -> Data
     ``has_all_words`` says whether the document holds every word of the question.
     """
     spark = words.sparkSession
-    limit = int(spark.conf.get(TASK_POSTINGS_SETTING, str(DEFAULT_TASK_POSTINGS)))
+    limit = TASK_POSTINGS.of(spark)
     terms = materialize(words.select("item_id", "word").join(index.vocabulary, "word", "left").fillna(0))
     per_word = terms.groupBy("word", "documents").count()
     term_count, posting_count = (total or 1 for total in per_word.agg(F.sum("count"), F.sum("documents")).first())

@@ -23,6 +23,7 @@ from tallyglass.functions.vectors import (
     spread_centres,
     squared_distances,
 )
+from tallyglass.limits import TILE_ROWS
 from tallyglass.plans.batches import at_most, runs
 from tallyglass.plans.scratch import materialize
 from tallyglass.plans.skew import task_count
@@ -42,14 +43,15 @@ class Division:
     by_direction: bool
 
     @classmethod
-    def fit(cls, items: DataFrame, sizes: DataFrame, tile_rows: int, by_direction: bool) -> Division | None:
-        """Fit centres to a bounded sample of each scope with over ``tile_rows`` items; None if none can be divided."""
+    def fit(cls, items: DataFrame, sizes: DataFrame, by_direction: bool) -> Division | None:
+        """Fit centres to a bounded sample of each scope with over a tile of items; None if none can be divided."""
 
         def fit_scope(sample: pa.Table) -> pa.Table:
             vectors = as_matrix(sample["vector"].combine_chunks(), by_direction)
             centres = spread_centres(np.unique(vectors, axis=0), max(1, len(vectors) // _SAMPLES_PER_CELL))
             return pa.table({"scope": sample["scope"][:1], "cells": [len(centres)], "centres": [centres.tobytes()]})
 
+        tile_rows = TILE_ROWS.of(items.sparkSession)
         share = _SAMPLES_PER_CELL * _CELLS_PER_TILE / tile_rows
         wanted = F.least(F.col("items") * share, F.lit(_MAX_SAMPLED_TILES * tile_rows))
         centres = materialize(

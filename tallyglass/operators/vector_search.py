@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.vectors import ROUNDING, ROWS_PER_PRODUCT, as_matrix, lengths, squared_distances
+from tallyglass.limits import TILE_ROWS
 from tallyglass.operators.vector_cells import Division
 from tallyglass.plans.batches import group_ends, whole_groups
 from tallyglass.plans.ordered import GreatestBefore, GroupOrder
@@ -30,8 +31,6 @@ from tallyglass.plans.ranking import top_k
 from tallyglass.plans.scratch import broadcast_if_small, materialize
 from tallyglass.plans.skew import task_count
 
-TILE_ROWS_SETTING = "spark.tallyglass.tileRows"
-DEFAULT_TILE_ROWS = 4096
 # This reach finds about 99 in 100 true neighbours, even among 64-dimensional vectors without clusters.
 APPROXIMATE_REACH = 0.3
 
@@ -96,7 +95,7 @@ class VectorSearch:
         """The points in their final cells, the divisions that lead there, and the cells that are still oversized."""
         settled, divisions = [], []
         for _ in range(_MAX_DIVISIONS):
-            division = Division.fit(points.where("NOT is_query"), sizes, _tile_rows(points), self.by_direction)
+            division = Division.fit(points.where("NOT is_query"), sizes, self.by_direction)
             if division is None:
                 break
             divisions.append(division)
@@ -124,7 +123,7 @@ class VectorSearch:
             return self._search_tiles(points, F.col("scope"))
 
         def parts(size: str, of_queries: bool) -> Column:
-            number = F.greatest(F.ceil(F.col(size) / _tile_rows(points)), F.lit(1))
+            number = F.greatest(F.ceil(F.col(size) / TILE_ROWS.of(points.sparkSession)), F.lit(1))
             own = F.array(F.pmod(F.xxhash64("id"), number))
             return F.explode(F.when(F.col("is_query") == of_queries, own).otherwise(F.sequence(F.lit(0), number - 1)))
 
@@ -156,16 +155,12 @@ def _as_points(df: DataFrame, is_query: bool) -> DataFrame:
     return df.withColumns({**missing, "is_query": F.lit(is_query)}).select(*_POINT)
 
 
-def _tile_rows(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
-
-
 def _oversized(points: DataFrame) -> DataFrame | None:
     """The scopes with more queries or items than a tile holds, if there are any."""
     sizes = points.groupBy("scope").agg(
         F.count_if("is_query").alias("queries"), F.count_if(~F.col("is_query")).alias("items")
     )
-    oversized = sizes.where(F.greatest("queries", "items") > _tile_rows(points))
+    oversized = sizes.where(F.greatest("queries", "items") > TILE_ROWS.of(points.sparkSession))
     small = broadcast_if_small(oversized)
     found = materialize(oversized) if small is None else small
     return None if found.isEmpty() else found

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.columns import column, is_finite, quoted, wide_array
+from tallyglass.functions.columns import column, is_finite, quoted, text_literal, wide_array
 
 # Up to this many columns, the generated code is short enough as it is.
 _NARROW = 24
@@ -37,6 +37,7 @@ def number_cells(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ())
     return cells(df, doubles, keep).where(is_finite(F.col("value")))
 
 
-def by_column_no(values: Sequence, column_no: str = "column_no") -> Column:
+def by_column_no(values: Sequence[str | bool], column_no: str = "column_no") -> Column:
     """The entry of ``values`` that belongs to the row's column number."""
-    return F.lit(list(values))[F.col(column_no)] if values else F.lit(None)
+    constants = [text_literal(value) if isinstance(value, str) else str(value) for value in values]
+    return F.expr(f"array({', '.join(constants)})[{column_no}]")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.columns import column
 from tallyglass.plans.batches import at_least
+from tallyglass.plans.cells import by_column_no
 
 _ROWS_PER_COUNT = 250_000
 
@@ -32,7 +33,7 @@ def crosstabs(df: DataFrame, pairs: Sequence[tuple[str, str]], flag: Column) ->
             yield from at_least(counts, _ROWS_PER_COUNT)
 
     texts = df.select(*[column(name).cast("string") for name in names], flag.eqNullSafe(True).alias("_flag"))
-    name_a, name_b = (F.lit(list(side))[F.col("pair_no")] for side in zip(*pairs))
+    name_a, name_b = (by_column_no(side, "pair_no") for side in zip(*pairs))
     return (
         texts.mapInArrow(count, "pair_no int, value_a string, value_b string, rows bigint, flagged bigint")
         .groupBy("pair_no", "value_a", "value_b")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyglass.functions.times import JSON_MICROSECONDS
-from tallyglass.plans.scratch import BROADCAST_ROWS
+from tallyglass.limits import BROADCAST_ROWS
 from tallyglass.plans.skew import HotKeys, task_count
 
 _BLOCK = "_block"
@@ -216,7 +216,7 @@ class GroupOrder:
         rows = self._within_blocks(self._with_block(df), block_keys, scans)
         hot_rows = self._within_blocks(self._with_block(df.where(self.hot.is_hot())), block_keys, scans)
         carried = self._carried(hot_rows, scans)
-        if len(self.hot.hashes) * (len(self.cuts) + 1) <= BROADCAST_ROWS:
+        if len(self.hot.hashes) * (len(self.cuts) + 1) <= BROADCAST_ROWS.of(df.sparkSession):
             carried = F.broadcast(carried)
         same_block = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in block_keys]
         completed = {name: scan.complete(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}

@@ -8,11 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.limits import BROADCAST_ROWS
 from tallyglass.sources import folders
 
-# The most rows of a narrow table that are sent to every executor.
-BROADCAST_ROWS = 50_000
-
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names; only a local session may do without."""
@@ -43,7 +41,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
+def broadcast_if_small(df: DataFrame) -> DataFrame | None:
     """A narrow table ready to be broadcast, or None when it is too large."""
+    max_rows = BROADCAST_ROWS.of(df.sparkSession)
     rows = df.limit(max_rows + 1).toArrow()
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if len(rows) <= max_rows else None

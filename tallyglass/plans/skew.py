@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyglass.functions.columns import column
+from tallyglass.limits import HOT_KEY_ROWS
 
-HOT_KEY_ROWS_SETTING = "spark.tallyglass.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 10_000
 # A key of the least hot size is expected this many times among the keys that are counted.
 _SIGHTINGS = 100
 
@@ -45,7 +44,7 @@ class HotKeys:
         """Estimate key sizes in one pass over the key columns; at most one key per task can be hot."""
         spark = df.sparkSession
         tasks = task_count(spark)
-        least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        least_rows = HOT_KEY_ROWS.of(spark)
         fraction = min(1.0, _SIGHTINGS / least_rows)
         fields = tuple(df.schema[key] for key in keys)
         largest = (

@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.limits import REWRITE_BELOW_BYTES
 from tallyglass.plans.ranking import first_per_key
 from tallyglass.sources import folders
 from tallyglass.sources.tables import empty_table, folder_name
@@ -39,16 +40,15 @@ class MergedTable:
     ``combine`` must give the same result when parts of its input have been combined already. Its
     input has the extra column ``_version``, which is greater for rows that were merged later.
 
-    A merge rewrites a table of under ``rewrite_below_bytes``. A larger one only gets the load's
-    own rows, which readers combine with the last snapshot until enough have gathered to be worth
-    a rewrite. A small load into a huge table therefore costs only its own size.
+    A merge rewrites a small table. A large one only gets the load's own rows, which readers
+    combine with the last snapshot until enough have gathered to be worth a rewrite. Most small
+    loads into a huge table therefore cost only their own size.
     """
 
     spark: SparkSession
     path: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
-    rewrite_below_bytes: int = 256 << 20
 
     @classmethod
     def keyed_by(cls, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> MergedTable:
@@ -111,4 +111,4 @@ class MergedTable:
         if not current or len(current) > _MAX_PENDING_FOLDERS:
             return True
         snapshot, *pending = (folders.size_in_bytes(self.spark, folder.path) for folder in current)
-        return snapshot < self.rewrite_below_bytes or sum(pending) > _MAX_PENDING_SHARE * snapshot
+        return snapshot < REWRITE_BELOW_BYTES.of(self.spark) or sum(pending) > _MAX_PENDING_SHARE * snapshot

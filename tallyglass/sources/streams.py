@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyglass.limits import BATCH_BYTES
 from tallyglass.sources import folders
 from tallyglass.sources.schemas import TOPIC_RECORDS
 from tallyglass.sources.tables import folder_name
 
 KAFKA = "kafka://"
-BATCH_BYTES_SETTING = "spark.tallyglass.batchBytes"
-DEFAULT_BATCH_BYTES = 64 << 30
 
 
 def read_file_stream(spark: SparkSession, path: str, schema: str, order_matters: bool = False) -> DataFrame:
@@ -30,7 +29,7 @@ def read_file_stream(spark: SparkSession, path: str, schema: str, order_matters:
         path = f"{parent}/{{{name}}}"
     reader = spark.readStream.schema(schema)
     if not order_matters:
-        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
     return reader.parquet(path)
 
 

@@ -6,9 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyglass.operators.search import TASK_POSTINGS_SETTING
-from tallyglass.operators.vector_search import TILE_ROWS_SETTING
-from tallyglass.plans.skew import HOT_KEY_ROWS_SETTING
+from tallyglass import limits
 from tallyglass.session import get_session
 from tests.support import settings
 
@@ -44,8 +42,14 @@ def large_data_dir() -> str:
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Shrink what one task may hold, so that small tables take the plans of huge, skewed ones."""
-    limits = {HOT_KEY_ROWS_SETTING: 3, TILE_ROWS_SETTING: 12, TASK_POSTINGS_SETTING: 700}
-    with settings(spark, limits):
+    tiny = {
+        limits.HOT_KEY_ROWS.setting: 3,
+        limits.TILE_ROWS.setting: 12,
+        limits.TASK_POSTINGS.setting: 700,
+        limits.REWRITE_BELOW_BYTES.setting: 0,
+        limits.BROADCAST_ROWS.setting: 10,
+    }
+    with settings(spark, tiny):
         yield
 
 

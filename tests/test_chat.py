@@ -99,7 +99,7 @@ def test_exactly_thirty_idle_minutes_continue_a_session(spark):
     ])
 
 
-def test_a_late_request_joins_two_stored_sessions(spark, tmp_path):
+def test_a_late_request_joins_two_stored_sessions(spark, tmp_path, either_plan):
     def load(name, *minutes):
         return update_sessions(
             spark, table(spark, CHAT_REQUESTS, [request(n, at(minutes=n)) for n in minutes]), str(tmp_path), name

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyglass.jobs.memory import build_memory_index, read_store, save_memories, sync_memories
+from tallyglass.limits import TILE_ROWS
 from tallyglass.operators.memory import approximate_neighbours
-from tallyglass.operators.vector_search import TILE_ROWS_SETTING, VectorSearch
+from tallyglass.operators.vector_search import VectorSearch
 from tallyglass.queries.memory import memory_approx_neighbours, memory_index_lists
 from tallyglass.sources.schemas import CHAT_REQUESTS, MEMORIES
 from tests.support import assert_rows, at, read_rows, settings, table, tuples, write_rows
@@ -43,7 +44,7 @@ def test_approximate_search_keeps_its_recall_on_vectors_without_clusters(spark):
     vectors = [None, [0.0] * 64, *np.random.default_rng(0).normal(size=(2300, 64)).astype(np.float32).tolist()]
     asked = [{"request_id": no, "embedding": vector} for no, vector in enumerate(vectors[:300])]
     stored = [{"id": no, "embedding": vector} for no, vector in enumerate(vectors[:2] + vectors[300:])]
-    with settings(spark, {TILE_ROWS_SETTING: 200}):
+    with settings(spark, {TILE_ROWS.setting: 200}):
         found = approximate_neighbours(table(spark, CHAT_REQUESTS, asked), table(spark, MEMORIES, stored))
     assert recall_of(found, directions(asked, "request_id"), directions(stored, "id")) >= 0.9
 

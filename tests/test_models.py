@@ -9,10 +9,11 @@ import pandas as pd
 import pytest
 
 from tallyglass.jobs.models import mine_fraud_rules, select_decline_model, train_fraud_model
-from tallyglass.operators.classifiers import area_under_roc
+from tallyglass.jobs.registry import ModelRegistry
+from tallyglass.operators.classifiers import Features, area_under_roc, fit_logistic
 from tallyglass.operators.forecast import failure_forecast
+from tallyglass.operators.rule_mining import fit_rule_tree
 from tallyglass.queries import models as queries
-from tallyglass.sources.registry import ModelRegistry
 from tallyglass.sources.schemas import CARD_AUTHS, MEASURES
 from tests.support import assert_rows, at, table
 
@@ -89,6 +90,15 @@ def test_without_labels_a_model_is_still_registered_and_gives_probabilities(spar
     assert ModelRegistry(spark, str(tmp_path)).next_version() == "v0002"
 
 
+def test_extreme_numbers_break_no_kind_of_model(spark):
+    numbers = [float("nan"), float("inf"), float("-inf"), -1e15, 1e15, 0.0, None]
+    rows = [(number, float(no % 2)) for no, number in enumerate(numbers)] * 30
+    training = table(spark, "x double, label double, kind string", rows)
+    features = Features.learn(training, ["x"], ["kind"])
+    for classifier in (fit_logistic(training, features), fit_rule_tree(training, features)):
+        assert classifier.score(training).where("probability BETWEEN 0 AND 1").count() == len(rows)
+
+
 def test_the_churn_model_ranks_held_out_customers(spark, large_data_dir):
     scores = queries.churn_model(spark, large_data_dir).toPandas().set_index("cust_xref_id").sort_index()
     customers = pd.read_parquet(f"{large_data_dir}/risk_customers.parquet")

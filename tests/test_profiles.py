@@ -82,7 +82,8 @@ def test_the_approximate_profile_keeps_its_bounds(spark, data_dir):
         if row.column_name not in MEASURES:
             assert row.p50 is row.p99 is None
             continue
-        ordered, slack = sorted(map(float, present)), 0.001 * len(present) + 1
+        ordered = sorted(filter(np.isfinite, map(float, present)))
+        slack = 0.001 * len(ordered) + 1
         for share, found in ((0.5, row.p50), (0.99, row.p99)):
             first, last = bisect.bisect_left(ordered, found) + 1, bisect.bisect_right(ordered, found)
             assert first <= last and first - slack <= share * len(ordered) <= last + slack

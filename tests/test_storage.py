@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import duckdb
 import pytest
 from pyspark.errors import PySparkException
@@ -24,17 +22,16 @@ def add_up(rows):
     return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
 
-@pytest.mark.parametrize("rewrite_below_bytes", [0, 1 << 30])
-def test_a_named_load_is_merged_once(spark, tmp_path, rewrite_below_bytes):
-    counts = MergedTable(spark, str(tmp_path), COUNTS, add_up, rewrite_below_bytes)
+def test_a_named_load_is_merged_once(spark, tmp_path, either_plan):
+    counts = MergedTable(spark, str(tmp_path), COUNTS, add_up)
     assert counts.read().count() == 0
     for load, rows in (("a/1", [("x", 1)]), ("b-2", [("x", 2), ("y", 5)]), ("a/1", [("x", 1)]), ("c", [("y", 1)])):
         counts.merge(table(spark, COUNTS, rows), load)
     assert_rows(counts.read(), [("x", 3), ("y", 6)])
 
 
-def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
-    latest = replace(MergedTable.keyed_by(spark, str(tmp_path), COUNTS, ["key"]), rewrite_below_bytes=0)
+def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path, tiny_tasks):
+    latest = MergedTable.keyed_by(spark, str(tmp_path), COUNTS, ["key"])
     latest.merge(spark.range(5000).selectExpr("md5(string(id)) AS key", "id AS n"))
     for n in (-1, -2):
         latest.merge(spark.range(1).selectExpr("md5('7') AS key", f"{n}L AS n"))
