@@ -17,7 +17,6 @@ from tallyglass.functions.times import month_of
 from tallyglass.operators.payments import decided, each_once, total_amount
 from tallyglass.plans.cells import by_column_no, text_cells
 from tallyglass.plans.crosstabs import crosstabs
-from tallyglass.plans.ordered import GroupOrder
 from tallyglass.plans.quantiles import exact_quantiles
 from tallyglass.plans.ranking import top_k
 from tallyglass.sources.schemas import DIMENSIONS
@@ -56,10 +55,8 @@ def amount_quantiles(
     auths: DataFrame, by: str = "merchant_category", quantiles: Mapping[str, float] = AMOUNT_QUANTILES
 ) -> DataFrame:
     """Exact quantiles of the non-null amounts, per value of a column."""
-    priced = auths.where("amount IS NOT NULL")
-    order = GroupOrder.of(priced, [by], ["amount"])
-    found = exact_quantiles(each_once(priced, by, "amount"), [by], "amount", quantiles, order)
-    return found.withColumnRenamed("count", "auths")
+    priced = each_once(auths.where("amount IS NOT NULL"), by, "amount")
+    return exact_quantiles(priced, [by], "amount", quantiles).withColumnRenamed("count", "auths")
 
 
 def verification_crosstab(auths: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.operators.scrapes import accepted, latest_per_site, listed_products, with_prices
-from tallyglass.plans.ordered import GroupOrder
 from tallyglass.plans.quantiles import exact_quantiles
 from tallyglass.plans.scratch import materialize
 from tallyglass.plans.skew import salted_join
@@ -19,7 +18,8 @@ SIGHTINGS = """
 
 def distinct_products(scrapes: DataFrame) -> DataFrame:
     """Per accepted scrape: its distinct products, how often each is listed, and its price."""
-    listings = listed_products(accepted(scrapes)).distinct()
+    answers = accepted(scrapes).select("request_id", "website_url", "scraped_ts", "result.products")
+    listings = listed_products(answers.dropDuplicates(["request_id"]), "products")
     counted = listings.groupBy("request_id", "name", "vendor", "price_raw", "website_url").agg(
         F.count("*").cast("int").alias("listings")
     )
@@ -54,12 +54,11 @@ def below_market(scrapes: DataFrame, min_sites: int = 3, share_of_market: float
         .groupBy("website_url", *product)
         .agg(F.min("price").alias("price"))
     )
-    order = GroupOrder.of(offers, product, ["price"])
-    market = exact_quantiles(offers, product, "price", {"market_price": 0.5}, order).where(F.col("count") >= min_sites)
+    market = exact_quantiles(offers, product, "price", {"market_price": 0.5}).where(F.col("count") >= min_sites)
     # In decimals, so that a price of exactly the share is never taken for a lower one.
     limit = F.col("market_price").cast("decimal(21,3)") * F.lit(share_of_market).cast("decimal(8,6)")
     return (
-        salted_join(offers, market, product, hot=order.hot)
+        salted_join(offers, market, product)
         .where(F.col("price") < limit)
         .select("website_url", *product, "price", "market_price", F.col("count").alias("sites"))
     )

@@ -194,9 +194,7 @@ def _mismatches_by_row(pairs: DataFrame, fields: Sequence[T.StructField]) -> Dat
 def _mismatches_by_value(src_rows: DataFrame, trg_rows: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
     rows = src_rows.withColumn("in_src", F.lit(True)).union(trg_rows.withColumn("in_src", F.lit(False)))
     texts = cells(rows, [f"CAST(src{no} AS STRING)" for no in range(len(fields))], ["key", "segment", "in_src"])
-    per_value = texts.groupBy("key", "segment", "column_no", "value").agg(
-        F.count_if("in_src").alias("src"), F.count_if(~F.col("in_src")).alias("trg")
-    )
+    per_value = texts.groupBy("key", "segment", "column_no", "value").agg(*_rows_per_side())
 
     def total(rows: Column, filled: bool) -> Column:
         return F.sum(F.when(F.col("value").isNotNull() == filled, rows).otherwise(0))
@@ -210,6 +208,10 @@ def _mismatches_by_value(src_rows: DataFrame, trg_rows: DataFrame, fields: Seque
     )
 
 
+def _rows_per_side() -> list[Column]:
+    return [F.count_if("in_src").alias("src"), F.count_if(~F.col("in_src")).alias("trg")]
+
+
 def distribution_drift(src: DataFrame, trg: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     """Per numeric column: the exact greatest gap between the two cumulative distributions.
 
@@ -219,10 +221,8 @@ def distribution_drift(src: DataFrame, trg: DataFrame, exclude: Collection[str]
     values = number_cells(src, names).withColumn("in_src", F.lit(True)).union(
         number_cells(trg, names).withColumn("in_src", F.lit(False))
     )
-    counted = values.groupBy("column_no", "value").agg(
-        F.count_if("in_src").alias("src"), F.count_if(~F.col("in_src")).alias("trg")
-    )
-    cumulative = GroupOrder.of(values, ["column_no"], ["value"]).scan(
+    counted = materialize(values.groupBy("column_no", "value").agg(*_rows_per_side()))
+    cumulative = GroupOrder.of(counted, ["column_no"], ["value"]).scan(
         counted,
         src_through=RunningSum(F.col("src")),
         trg_through=RunningSum(F.col("trg")),

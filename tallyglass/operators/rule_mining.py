@@ -34,9 +34,11 @@ def leaf_conditions(tree: Classifier) -> list[list[str]]:
         name = names[int(feature)]
         if name in tree.features.categories:
             places = set(map(float, operand.split(",")))
-            shown = "|".join(
-                sorted(value for no, value in enumerate(tree.features.categories[name], 1) if no in places)
-            )
+            # Place 0 stands for the values without a name, so it is always the other side that is listed.
+            unnamed = 0 in places
+            values = enumerate(tree.features.categories[name], 1)
+            shown = "|".join(sorted(value for place, value in values if (place in places) != unnamed))
+            relation = "in" if (relation == "in") != unnamed else "not in"
         else:
             shown = np.format_float_positional(float(operand), trim="-")
         path.append(f"{name} {relation} {shown}")

@@ -14,6 +14,7 @@ from tallyglass.functions.times import srt_time
 from tallyglass.plans.ordered import Following, GroupOrder, Previous, row_number
 
 WINDOW_SECONDS = 5
+_CUES_PER_PAGE = 256
 
 
 def window_text(segments: DataFrame, width: int = WINDOW_SECONDS, keep_tail: bool = False) -> DataFrame:
@@ -95,5 +96,12 @@ def srt_cues(captions: DataFrame, order: GroupOrder | None = None) -> DataFrame:
 
 def srt_documents(cues: DataFrame) -> DataFrame:
     """Each recording's subtitles as one text. Files are written from the cues and have no such size limit."""
-    in_order = F.sort_array(F.collect_list(F.struct("cue_no", "cue")))["cue"]
-    return cues.groupBy("rec_id").agg(F.count("*").alias("cues"), F.array_join(in_order, "").alias("srt"))
+
+    def joined(place: str, text: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(place, text)))[text], "")
+
+    # A long recording is sorted and joined page by page, in parallel; its own task only strings the pages together.
+    pages = cues.groupBy("rec_id", F.floor(F.col("cue_no") / _CUES_PER_PAGE).alias("page")).agg(
+        F.count("*").alias("cues"), joined("cue_no", "cue").alias("text")
+    )
+    return pages.groupBy("rec_id").agg(F.sum("cues").alias("cues"), joined("page", "text").alias("srt"))

@@ -8,19 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.plans.ordered import GroupOrder, GroupSum, RunningSum
+from tallyglass.plans.scratch import materialize
 
 
-def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], order: GroupOrder | None = None
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Per group: ``count``, its number of non-null values, and one double column per named quantile.
 
     Quantile ``p`` is the value at position ``p * (count - 1)``, interpolated linearly. Equal
     values are counted first, and running totals then tell which of them covers a position.
     """
-    values = df.where(F.col(value).isNotNull())
-    order = order or GroupOrder.of(values, keys, [value])
-    counted = values.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    counted = materialize(df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows")))
+    order = GroupOrder.of(counted, keys, [value])
     placed = order.scan(counted, _through=RunningSum(F.col("_rows")), count=GroupSum(F.col("_rows")))
 
     def at(position: Column) -> Column:

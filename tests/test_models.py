@@ -64,6 +64,19 @@ def test_mined_rules_partition_the_training_rows_and_rank_later_fraud(spark, lar
     assert auc_of(labelled.is_fraud[~training], scores[~training]) >= 0.7
 
 
+def test_rules_also_cover_values_too_rare_to_be_told_apart(spark, tmp_path):
+    banks = [(f"common{no % 255}", True) for no in range(510)] + [(f"rare{no}", False) for no in range(100)]
+    rows = [
+        {"auth_id": no, "auth_ts": at(), "issuer_bank": bank, "is_fraud": fraud}
+        for no, (bank, fraud) in enumerate(banks)
+    ]
+    rules = mine_fraud_rules(spark, table(spark, CARD_AUTHS, rows), str(tmp_path), "one", "2025-06-01").collect()
+    assert_rows(
+        [(rule.confidence, rule.support, int(meets(pd.DataFrame(rows), rule.conditions).sum())) for rule in rules],
+        [(1.0, 510, 510), (0.0, 100, 100)],
+    )
+
+
 def test_stored_rules_are_reused_until_the_version_changes(spark, tmp_path):
     def mine(version, fraud):
         rows = table(spark, CARD_AUTHS, [{"auth_id": 1, "auth_ts": at(), "is_fraud": fraud}])

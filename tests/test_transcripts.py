@@ -29,6 +29,13 @@ def test_subtitle_files_equal_the_result_and_are_replaced(spark, tmp_path):
     assert {file.name: file.read_bytes() for file in tmp_path.glob("srt/*")} == {"1.srt": srt.encode()}
 
 
+def test_a_long_recording_keeps_its_order_in_the_file_and_the_result(spark, tmp_path, either_plan):
+    segments = table(spark, TIMED_TEXT, [(1, -no, 0.0, 1.0, str(-no)) for no in range(3000)])
+    srt = write_subtitles(spark, segments, str(tmp_path)).first().srt
+    assert (tmp_path / "srt" / "1.srt").read_text() == srt
+    assert list(map(int, srt.splitlines()[2::4])) == list(range(-2999, 1))
+
+
 def test_context_crosses_blocks_but_never_recordings(spark, either_plan):
     rows = [(1, no, 0.0, 1.0, str(no)) for no in range(40)] + [(2, 0, 0.0, 1.0, "alone")]
     assert_rows(transcripts.caption_context(transcripts.split_captions(table(spark, TIMED_TEXT, rows))), [
