@@ -1,4 +1,127 @@
-from tallyglass.cli import main
+"""The command line: one command for each job, with the arguments of the job's own function."""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyglass.operators import (
+    audio,
+    conversations,
+    documents,
+    fraud_rules,
+    insights,
+    json_files,
+    memory,
+    merchants,
+    models,
+    pages,
+    profiles,
+    reconcile,
+    segments,
+    transcripts,
+)
+from tallyglass.sources.storage import check_replaceable
+from tallyglass.streaming import chat, payments, topics
+
+MODULES = (
+    reconcile,
+    profiles,
+    json_files,
+    insights,
+    segments,
+    fraud_rules,
+    models,
+    documents,
+    conversations,
+    memory,
+    merchants,
+    pages,
+    transcripts,
+    audio,
+    topics,
+    payments,
+    chat,
+)
+
+# The jobs give the same results on any session; these settings only suit them best.
+SETTINGS = {
+    "spark.app.name": "tallyglass",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile a longer method, and wide tables would make such methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams and repeated loads run the same plans again, and should find their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression dominates planning time on wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# How an option is read, by its annotation. Options of other types are for Python callers only.
+OPTION_KINDS = {
+    str: {},
+    str | None: {},
+    int: {"type": int},
+    float: {"type": float},
+    bool: {"action": "store_true"},
+    Sequence[str]: {"nargs": "+"},
+    Sequence[str] | None: {"nargs": "+"},
+}
+
+
+def find_jobs() -> dict[str, Callable]:
+    """The functions that take a session and need nothing else but texts and tables, by name."""
+    jobs = {}
+    for module in MODULES:
+        for name, function in vars(module).items():
+            if inspect.isfunction(function) and inspect.getmodule(function) is module and not name.startswith("_"):
+                needed = [p.annotation for p in inspect.signature(function).parameters.values() if p.default is p.empty]
+                if needed[:1] == [SparkSession] and set(needed[1:]) <= {str, DataFrame}:
+                    jobs[name] = function
+    return jobs
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyglass", description="Run one job. Tables are given as Parquet paths.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, job in find_jobs().items():
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name.replace("_", "-"), help=about.splitlines()[0], description=about)
+        command.set_defaults(job=job, result=None)
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name)
+            elif parameter.annotation in OPTION_KINDS:
+                option = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(option, default=parameter.default, **OPTION_KINDS[parameter.annotation])
+        if job.__annotations__["return"] is DataFrame:
+            command.add_argument("--result", help="a Parquet table for the returned rows, which are otherwise shown")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = vars(build_parser().parse_args(argv))
+    job, result_path = arguments.pop("job"), arguments.pop("result")
+    spark = SparkSession.getActiveSession() or SparkSession.builder.config(map=SETTINGS).getOrCreate()
+
+    for name, value in arguments.items():
+        if job.__annotations__[name] is DataFrame:
+            arguments[name] = spark.read.parquet(value)
+    result = job(spark, **arguments)
+
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif result_path:
+        check_replaceable(spark, result_path)
+        result.write.mode("overwrite").parquet(result_path)
+    elif result is not None:
+        result.show()
+
 
 if __name__ == "__main__":
     main()

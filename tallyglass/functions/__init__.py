@@ -1 +1 @@
-"""Column expressions and the small per-row helpers behind them."""
+"""Small helpers for single names and texts."""

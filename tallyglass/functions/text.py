@@ -1,49 +1,60 @@
-"""Text expressions. White space always means Unicode white space."""
+"""White space, column names, and reading and writing one JSON text."""
 
-from __future__ import annotations
+import json
+import re
+from json.encoder import encode_basestring
+from typing import Any
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# The code points with the Unicode property White_Space.
+# The code points with the Unicode property White_Space. Spark's trim() removes only the plain space.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
     "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
-NOT_AVAILABLE = "N/A"
-
-
-def strip(text: Column | str) -> Column:
-    """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def strip_to_null(text: Column | str) -> Column:
-    """The stripped text, or null when nothing is left."""
-    return F.nullif(strip(text), F.lit(""))
-
-
-def stated_value(text: Column | str) -> Column:
-    """The stripped text, or null when it is blank or says that no value is available."""
-    stripped = strip(text)
-    return F.when(~stripped.isin("", NOT_AVAILABLE), stripped)
-
-
-def squeeze(text: Column | str) -> Column:
-    """The stripped text with single spaces between its words, or null when it has none."""
-    return F.when(strip(text) != "", F.regexp_replace(strip(text), r"\p{IsWhite_Space}+", " "))
-
-
-def tokens(text: Column | str) -> Column:
-    """The stretches of text between white space."""
-    return F.regexp_extract_all(text, F.lit(r"\P{IsWhite_Space}+"), 0)
-
-
-def search_words(text: Column | str) -> Column:
-    """The runs of letters and digits in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-
 
-def percent(share: Column | str) -> Column:
-    """A share between 0 and 1 as text such as ``12.5%``."""
-    return F.format_string("%.1f%%", F.try_multiply(share, F.lit(100.0)))
+# Only half a surrogate pair is captured; it cannot be stored as UTF-8.
+_ESCAPE = re.compile(r"\\\\|\\ud[89ab]\w\w\\ud[c-f]\w\w|(\\ud[89a-f][0-9a-f]{2})", re.IGNORECASE)
+
+
+def quoted(name: str) -> str:
+    """A column name in back quotes, so that dots in the names of an unknown table are not read as struct fields."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def parse_json(text: str | None) -> Any:
+    """Parse exactly one standard JSON value, or raise ``ValueError``.
+
+    Spark's VARIANT sorts object keys, rejects repeated ones and rounds long numbers, and the reports
+    on JSON depend on all three. Numbers come back as the ``bytes`` that spell them, so no digit is lost.
+    """
+
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is not standard JSON")
+
+    if text is None:
+        raise ValueError("there is no text")
+    if "\\ud" in text or "\\uD" in text:
+        text = _ESCAPE.sub(lambda escape: "\N{REPLACEMENT CHARACTER}" if escape[1] else escape[0], text)
+    try:
+        return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=refuse)
+    except RecursionError:
+        raise ValueError("nested too deeply to be read") from None
+
+
+def compact_json(value: Any) -> str:
+    """A parsed value as JSON without spaces, with numbers as they were written and non-ASCII text unescaped."""
+    parts, pending = [], [value]
+    while pending:
+        item = pending.pop()
+        if isinstance(item, bytes):
+            parts.append(item.decode())
+        elif isinstance(item, str):
+            parts.append(encode_basestring(item))
+        elif isinstance(item, dict):
+            members = [token for key, member in item.items() for token in (b",", key, b":", member)]
+            pending += [b"}", *members[:0:-1], b"{"]
+        elif isinstance(item, list):
+            members = [token for member in item for token in (b",", member)]
+            pending += [b"]", *members[:0:-1], b"["]
+        else:
+            parts.append("null" if item is None else "true" if item else "false")
+    return "".join(parts)

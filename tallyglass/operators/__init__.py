@@ -1 +1 @@
-"""The analyses themselves, as functions from DataFrames to DataFrames."""
+"""Batch jobs, one module per subject. `sql/` states their results in DuckDB's dialect, for the tests."""

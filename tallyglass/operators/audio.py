@@ -1,82 +1,189 @@
-"""Preparing recordings for speech recognition, and recognising them block by block."""
+"""From a library of recordings to enhanced audio and raw transcripts.
 
-from __future__ import annotations
+Recordings are handled as a table of five-second blocks, so that a long one is not one task's work.
+A block has ``rec_id``, ``block_no``, ``sample_rate``, ``frames`` (the length of the whole
+recording) and ``samples``, its mono samples as 32-bit floats between -1 and 1.
+"""
 
+import io
+import struct
+import wave
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tallyglass.functions.signal import harmonic_part, hop_length, pre_emphasize
-from tallyglass.plans.expand import expand
-from tallyglass.plans.scratch import materialize
-from tallyglass.plans.skew import salted_join
-from tallyglass.sources.audio import BLOCK_SECONDS, BLOCKS_PER_BATCH
+from tallyglass.plans.skew import hot_key_salts
+from tallyglass.sources.storage import ensure_checkpoint_dir, write_named_files
+
+BLOCK_SECONDS = 5
+BYTES_PER_SAMPLE = 4
+# The loudest 16-bit sample, and the fields of a WAV header.
+FULL_SCALE = 32767
+WAV_HEADER = "<4sI8sIHHIIHH4sI"
+
+PRE_EMPHASIS = 0.97
+FRAME_SECONDS, HOPS_PER_FRAME = 0.09, 4
+# A running median looks at this many frames, or frequencies, on either side.
+MEDIAN_REACH = 15
 
 # From samples and their rate to text. It may raise anything when it cannot tell.
 Recognizer = Callable[[np.ndarray, int], str]
 
-_BLOCK = ("rec_id", "block_no", "sample_rate", "frames")
 
+def decode_recordings(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Cut the 16-bit WAV files in a folder into the table ``blocks``, and list the others in ``unreadable``."""
+    ensure_checkpoint_dir(spark)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.wav").load(folder)
+
+    def decode(content: bytes) -> list[tuple]:
+        try:
+            with wave.open(io.BytesIO(content)) as file:
+                if file.getsampwidth() != 2:
+                    raise wave.Error("samples are not 16 bits wide")
+                rate, channels = file.getframerate(), file.getnchannels()
+                pcm = np.frombuffer(file.readframes(file.getnframes()), "<i2").reshape(-1, channels)
+            mono, length = pcm.mean(axis=1, dtype=np.float32) / FULL_SCALE, rate * BLOCK_SECONDS
+            starts = enumerate(range(0, len(mono), length))
+            return [(no, rate, len(mono), mono[start : start + length].tobytes(), None) for no, start in starts]
+        except (wave.Error, EOFError, ValueError) as error:
+            return [(None, None, None, None, repr(error))]
+
+    def decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for rec_id, content in batch.itertuples(index=False):
+                # Blocks are large, so each makes a batch of its own.
+                yield from (pd.DataFrame([(rec_id, *block)]) for block in decode(content))
+
+    schema = "rec_id string, block_no int, sample_rate int, frames bigint, samples binary, error string"
+    decoded = (
+        files.select(F.regexp_extract("path", r"([^/]*)\.wav\z", 1), "content")
+        .toDF("rec_id", "content")
+        .mapInPandas(decode_files, schema)
+        .checkpoint()
+    )
+    unreadable = decoded.where(F.col("error").isNotNull()).select("rec_id", "error")
+    unreadable.write.mode("overwrite").parquet(f"{output}/unreadable")
+    decoded.where(F.col("error").isNull()).drop("error").write.mode("overwrite").parquet(f"{output}/blocks")
+    return spark.read.parquet(f"{output}/blocks")
+
+
+def hop_length(sample_rate: int) -> int:
+    """The samples from one analysis frame to the next."""
+    return 2 ** round(np.log2(FRAME_SECONDS * sample_rate)) // HOPS_PER_FRAME
+
+
+def harmonic_part(samples: np.ndarray, sample_rate: int) -> np.ndarray:
+    """Keep what is steady in time and drop what is broad in frequency.
+
+    This is median-filter separation (Fitzgerald, 2010). A sample depends on under a second on either side of it.
+    """
+
+    def running_median(rows: np.ndarray) -> np.ndarray:
+        padded_rows = np.pad(np.ascontiguousarray(rows), ((0, 0), (MEDIAN_REACH, MEDIAN_REACH)))
+        neighbourhoods = sliding_window_view(padded_rows, 2 * MEDIAN_REACH + 1, axis=1).copy()
+        neighbourhoods.sort()
+        return neighbourhoods[..., MEDIAN_REACH]
+
+    hop = hop_length(sample_rate)
+    frame = hop * HOPS_PER_FRAME
+    window = np.hanning(frame + 1)[:-1].astype(np.float32)
+    padded = np.pad(samples, (frame, frame + -len(samples) % hop))
+    spectrum = np.fft.rfft(sliding_window_view(padded, frame)[::hop] * window)
 
-def enhance_vocals(blocks: DataFrame) -> DataFrame:
-    """Stress high frequencies, keep the harmonic part, and scale each recording to a peak of 1.
+    magnitude = np.abs(spectrum)
+    steady, broad = running_median(magnitude.T).T ** 2, running_median(magnitude) ** 2
+    frames = np.fft.irfft(spectrum * (steady / np.maximum(steady + broad, 1e-30))) * window
 
-    A block is filtered with a second of each neighbour, which gives the same samples as filtering
-    the whole recording would.
+    restored = np.zeros((len(padded) // hop, hop), np.float32)
+    for offset, part in enumerate(np.split(frames, HOPS_PER_FRAME, axis=1)):
+        restored[offset : offset + len(frames)] += part
+    return restored.ravel()[frame : frame + len(samples)] * hop / (window @ window)
+
+
+def enhance_recordings(spark: SparkSession, blocks: DataFrame, output: str) -> DataFrame:
+    """Write each recording under ``audio`` with its vocals brought out, and return the list of files.
+
+    High frequencies are stressed, the harmonic part is kept, and the recording is scaled to a peak
+    of 1. A block is filtered with a second of each neighbour, which gives the same samples as
+    filtering the whole recording would.
     """
-    number, second = F.col("block_no"), F.col("sample_rate") * np.float32().itemsize
+    ensure_checkpoint_dir(spark)
 
-    def sent_to(block_no: Column, role: str, samples: Column) -> Column:
-        return F.struct(block_no.alias("block_no"), F.lit(role).alias("role"), samples.alias("samples"))
+    def piece(offset: int, role: str, samples: Column) -> Column:
+        receiver = F.col("block_no") + offset
+        return F.struct(receiver.alias("block_no"), F.lit(role).alias("role"), samples.alias("piece"))
 
+    one_second = F.col("sample_rate") * BYTES_PER_SAMPLE
     pieces = F.array(
-        sent_to(number, "own", F.col("samples")),
-        sent_to(number - 1, "after", F.substring("samples", F.lit(1), second)),
-        sent_to(number + 1, "before", F.substring("samples", -second, second)),
+        piece(0, "own", F.col("samples")),
+        piece(-1, "after", F.substring("samples", F.lit(1), one_second)),
+        piece(1, "before", F.substring("samples", -one_second, one_second)),
     )
-    surrounded = (
+    roles = ("before", "own", "after")
+
+    @F.pandas_udf("samples binary, peak double")
+    def filter_blocks(surrounded: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for block_no, rate, *parts in surrounded.itertuples(index=False):
+            before, own, after = (np.frombuffer(part or b"", np.float32) for part in parts)
+            # Start on the grid of analysis frames that the whole recording has.
+            before = before[(len(before) - block_no * BLOCK_SECONDS * rate) % hop_length(rate) :]
+            samples = np.concatenate([before, own, after])
+            stressed = np.append(samples[:1], samples[1:] - PRE_EMPHASIS * samples[:-1])
+            kept = harmonic_part(stressed, rate)[len(before) : len(before) + len(own)]
+            rows.append((kept.tobytes(), float(np.abs(kept).max(initial=0))))
+        return pd.DataFrame(rows, columns=["samples", "peak"])
+
+    filtered = (
         blocks.select("rec_id", "sample_rate", "frames", F.inline(pieces))
         .repartition("rec_id", "block_no")
-        .groupBy(*_BLOCK)
-        .agg(F.map_from_entries(F.collect_list(F.struct("role", "samples"))).alias("pieces"))
-        .where(F.map_contains_key("pieces", "own"))
-        .select(*_BLOCK, F.struct("block_no", "sample_rate", "pieces").alias("block"))
+        .groupBy("rec_id", "block_no", "sample_rate", "frames")
+        .agg(*[F.any_value(F.when(F.col("role") == role, F.col("piece")), True).alias(role) for role in roles])
+        .where(F.col("own").isNotNull())
+        .withColumn("filtered", filter_blocks(F.struct("block_no", "sample_rate", *roles)))
+        .select("rec_id", "block_no", "sample_rate", "frames", "filtered.*")
+        .checkpoint()
     )
-    filtered = materialize(expand(surrounded, "block", _filter_block, "samples binary, peak double", BLOCKS_PER_BATCH))
-    peaks = filtered.groupBy("rec_id").agg(F.max("peak").alias("peak"))
-    return salted_join(filtered.drop("peak"), peaks, ["rec_id"]).select(
-        *_BLOCK, _scale("samples", "peak").alias("samples")
-    )
-
 
-def _filter_block(block: dict) -> Iterator[tuple]:
-    rate, pieces = block["sample_rate"], dict(block["pieces"])
-    before, own, after = (np.frombuffer(pieces.get(role, b""), np.float32) for role in ("before", "own", "after"))
-    # Start on the grid of analysis frames that the whole recording has.
-    before = before[(len(before) - block["block_no"] * BLOCK_SECONDS * rate) % hop_length(rate) :]
-    filtered = harmonic_part(pre_emphasize(np.concatenate([before, own, after])), rate)
-    kept = filtered[len(before) : len(before) + len(own)]
-    yield kept.tobytes(), float(np.abs(kept).max(initial=0))
+    @F.pandas_udf("binary")
+    def encode_blocks(scaled: pd.DataFrame) -> pd.Series:
+        contents = []
+        for block_no, rate, frames, samples, peak in scaled.itertuples(index=False):
+            pcm = (np.frombuffer(samples, np.float32) / (peak or 1) * FULL_SCALE).round().astype("<i2").tobytes()
+            header = (b"RIFF", 36 + 2 * frames, b"WAVEfmt ", 16, 1, 1, rate, 2 * rate, 2, 16, b"data", 2 * frames)
+            contents.append(pcm if block_no else struct.pack(WAV_HEADER, *header) + pcm)
+        return pd.Series(contents)
 
-
-@F.arrow_udf(T.BinaryType())
-def _scale(blocks: pa.Array, peaks: pa.Array) -> pa.Array:
-    pairs = zip(blocks.to_pylist(), peaks.to_pylist())
-    return pa.array([(np.frombuffer(block, np.float32) / (peak or 1)).tobytes() for block, peak in pairs], pa.binary())
+    peaks = filtered.groupBy("rec_id").agg(F.max("peak").alias("peak"))
+    salt, every_salt = hot_key_salts(filtered, ["rec_id"])
+    files = (
+        filtered.drop("peak")
+        .withColumn("salt", salt)
+        .join(peaks.withColumn("salt", every_salt), ["rec_id", "salt"])
+        .select(
+            F.format_string("%s.wav", "rec_id").alias("name"),
+            F.col("block_no").alias("place"),
+            encode_blocks(F.struct("block_no", "sample_rate", "frames", "samples", "peak")).alias("content"),
+        )
+    )
+    return write_named_files(files, f"{output}/audio")
 
 
-def transcribe(blocks: DataFrame, load_recognizer: Callable[[], Recognizer]) -> DataFrame:
-    """One row per window that starts within a recording's whole seconds: its ``text``, or the ``error``.
+def transcribe_recordings(
+    spark: SparkSession, blocks: DataFrame, output: str, load_recognizer: Callable[[], Recognizer]
+) -> DataFrame:
+    """Write the text of each five-second window as JSON ``segments``; windows that fail are listed in ``failed``.
 
-    ``load_recognizer`` runs once per task.
+    Only windows that start within a recording's whole seconds are heard. ``load_recognizer`` runs once per task.
     """
+    ensure_checkpoint_dir(spark)
 
-    @F.arrow_udf(T.StructType.fromDDL("text string, error string"))
-    def recognise(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    @F.pandas_udf("text string, error string")
+    def recognise(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         recognizer = load_recognizer()
 
         def attempt(samples: bytes, rate: int) -> tuple:
@@ -86,12 +193,11 @@ def transcribe(blocks: DataFrame, load_recognizer: Callable[[], Recognizer]) ->
                 return None, repr(error)
 
         for samples, rates in batches:
-            outcomes = list(map(attempt, samples.to_pylist(), rates.to_pylist()))
-            yield pa.array(outcomes, pa.struct({"text": pa.string(), "error": pa.string()}))
+            yield pd.DataFrame(map(attempt, samples, rates), columns=["text", "error"])
 
-    start, duration = F.col("block_no") * float(BLOCK_SECONDS), F.col("frames") / F.col("sample_rate")
-    return (
-        blocks.where(start < F.floor(duration))
+    start = F.col("block_no") * float(BLOCK_SECONDS)
+    windows = (
+        blocks.where(start < F.floor(F.col("frames") / F.col("sample_rate")))
         .withColumn("heard", recognise("samples", "sample_rate"))
         .select(
             "rec_id",
@@ -100,4 +206,9 @@ def transcribe(blocks: DataFrame, load_recognizer: Callable[[], Recognizer]) ->
             (start + BLOCK_SECONDS).alias("end_s"),
             "heard.*",
         )
+        .checkpoint()
     )
+    windows.where(F.col("error").isNotNull()).drop("text").write.mode("overwrite").parquet(f"{output}/failed")
+    segments = windows.where(F.col("text") != "").drop("error")
+    segments.write.mode("overwrite").json(f"{output}/segments")
+    return spark.read.schema(segments.schema).json(f"{output}/segments")

@@ -1,109 +1,111 @@
-"""Listing stored fraud rules and testing them against authorizations.
+"""Listing the stored fraud rules, and testing them against real authorizations.
 
-A rule is a list of conditions such as ``risk_score > 640.5`` that must all hold.
-Rules are configuration, so they become predicates of the scan over the
-authorizations: nothing is joined, and only matches are shuffled.
+A rule is a list of conditions such as ``risk_score > 640.5`` that must all hold. Rules are
+configuration, so they become predicates of the scan over the authorizations: nothing is joined to
+those, and only matches are shuffled. Rows with one ``auth_id`` are copies and count once.
 """
 
-from __future__ import annotations
-
+import math
+import operator
 import re
-from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import cache, reduce
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.functions.columns import is_finite, is_floating, is_number, quoted, text_literal, wide_array
-from tallyglass.functions.times import month_of
-from tallyglass.operators.payments import each_once, total_amount
-from tallyglass.plans.ordered import GroupOrder, row_number
-
-_COMPARISONS = ("==", "=", "!=", "<", "<=", ">", ">=")
-_NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+from tallyglass.functions.text import quoted
+from tallyglass.plans.skew import running_totals
+
+COMPARISONS = {
+    "==": operator.eq,
+    "=": operator.eq,
+    "!=": operator.ne,
+    "<": operator.lt,
+    "<=": operator.le,
+    ">": operator.gt,
+    ">=": operator.ge,
+}
+NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 # One scan tests at most this many rules; more rules take more scans.
 RULES_PER_SCAN = 500
 
 
-def rule_listing(rules: DataFrame) -> DataFrame:
-    """The rules as they are displayed, most confident first."""
-    confidence = F.when(is_finite(F.col("confidence")), F.col("confidence"))
-    ranked = rules.withColumn("doubt", F.coalesce(-confidence, F.lit(float("inf"))))
-    placed = GroupOrder.of(ranked, [], ["doubt", "rule_id"]).scan(ranked, place=row_number())
+def rule_matches(
+    auths: DataFrame, rules: DataFrame, *columns: Column | str, rules_per_scan: int = RULES_PER_SCAN
+) -> DataFrame:
+    """``auth_id``, the given columns and ``rule_id`` for every row and each rule that it meets, copies included.
+
+    A condition that cannot be read or applied never holds, and neither does one on a null value.
+    ``auths`` may be a stream.
+    """
+    types = {field.name: field.dataType for field in auths.schema}
+
+    @cache
+    def holds(condition: str | None) -> Column:
+        parts = (condition or "").split(" ", 2)
+        if len(parts) < 3 or parts[1] not in COMPARISONS:
+            return F.lit(False)
+        name, symbol, literal = parts
+        if isinstance(types.get(name), T.StringType):
+            return COMPARISONS[symbol](auths[quoted(name)], literal)
+        if not isinstance(types.get(name), T.NumericType) or not NUMBER.fullmatch(literal):
+            return F.lit(False)
+        comparison = COMPARISONS[symbol](auths[quoted(name)], float(literal))
+        if ">" in symbol and isinstance(types[name], (T.FloatType, T.DoubleType)):
+            # Spark orders NaN above every number; a rule should not take it for a large value.
+            return comparison & ~F.isnan(quoted(name))
+        return comparison
+
+    def scan(page: list) -> DataFrame:
+        met = [F.when(reduce(operator.and_, map(holds, conditions)), rule_id) for rule_id, conditions in page]
+        rule_ids = F.array_compact(F.array(*met).cast("array<string>"))
+        return auths.select("auth_id", *columns, F.explode(rule_ids).alias("rule_id"))
+
+    remaining = rules.where(F.size("conditions") > 0).select("rule_id", "conditions").toLocalIterator()
+    matches = scan(list(islice(remaining, rules_per_scan)))
+    while page := list(islice(remaining, rules_per_scan)):
+        matches = matches.unionByName(scan(page))
+    return matches
+
+
+def fraud_rule_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rules as they are displayed, most confident first."""
+    rules = spark.read.parquet(f"{data_dir}/fraud_rules.parquet")
+
+    confidence = F.when(F.abs("confidence") < math.inf, F.col("confidence"))
+    # format_number rounds the exact binary value, but halves to even. The only doubles that lie
+    # exactly half-way at two decimals are the odd eighths, which round() takes away from zero first.
+    settled = F.when(F.abs(confidence * 8) % 2 == 1, F.round(confidence, 2)).otherwise(confidence)
     bullets = F.transform("conditions", lambda condition: F.concat(F.lit("- "), condition))
-    return placed.select(
+
+    ranked = rules.withColumn("doubt", F.coalesce(-confidence, F.lit(math.inf)))
+    return running_totals(ranked, [], ["doubt", "rule_id"], place=F.lit(1)).select(
         "rule_id",
         F.col("place").cast("int"),
         "model_version",
         F.concat_ws("\n", bullets).alias("conditions_text"),
-        F.coalesce(_two_decimals(confidence), F.lit("")).alias("confidence_text"),
+        F.coalesce(F.translate(F.format_number(settled, 2), ",", ""), F.lit("")).alias("confidence_text"),
     )
 
 
-def _two_decimals(number: Column) -> Column:
-    """The exact binary value rounded to two decimals, true halves away from zero.
-
-    ``format_number`` rounds the exact value, but halves to even. The only doubles that lie exactly
-    half-way are the odd eighths, which ``round`` settles first.
-    """
-    settled = F.when(F.abs(number * 8) % 2 == 1, F.round(number, 2)).otherwise(number)
-    return F.translate(F.format_number(settled, 2), ",", "")
-
-
-def _predicate(condition: str | None, types: Mapping[str, T.DataType]) -> str:
-    """``column operator literal`` as SQL; never true when it cannot be read or applied."""
-    name, symbol, literal = [*(condition or "").split(" ", 2), None, None][:3]
-    data_type = types.get(name)
-    if symbol not in _COMPARISONS or literal is None:
-        return "false"
-    if isinstance(data_type, T.StringType):
-        return f"{quoted(name)} {symbol} {text_literal(literal)}"
-    if not is_number(data_type) or not _NUMBER.fullmatch(literal):
-        return "false"
-    holds = f"double({quoted(name)}) {symbol} double('{literal}')"
-    # Spark orders NaN above every number; a rule should not take it for a large value.
-    return f"{holds} AND NOT isnan({quoted(name)})" if is_floating(data_type) and ">" in symbol else holds
-
-
-def _pages(rules: DataFrame, size: int) -> Iterator[list[Row]]:
-    """The rules that have conditions, a bounded page at a time; at least one page."""
-    usable = rules.where(F.size("conditions") > 0).select("rule_id", "conditions")
-    first = usable.take(size + 1)
-    if len(first) <= size:
-        yield first
-        return
-    remaining = usable.toLocalIterator()
-    while page := list(islice(remaining, size)):
-        yield page
-
-
-def matches(
-    auths: DataFrame, rules: DataFrame, *columns: Column | str, rules_per_scan: int = RULES_PER_SCAN
-) -> DataFrame:
-    """``auth_id``, the given columns and ``rule_id`` for every row and rule that it meets, repeats included.
+def fraud_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test every rule on real outcomes: what it matches, and its confidence and recall among labelled payments."""
+    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet")
+    rules = spark.read.parquet(f"{data_dir}/fraud_rules.parquet")
 
-    ``auths`` may be a stream.
-    """
-    types = {field.name: field.dataType for field in auths.schema}
-    scans = []
-    for page in _pages(rules, rules_per_scan):
-        met = [
-            f"IF({' AND '.join(_predicate(text, types) for text in conditions)}, {text_literal(rule_id)}, NULL)"
-            for rule_id, conditions in page
-        ]
-        tested = auths.select("auth_id", *columns, wide_array(met or ["string(NULL)"]).alias("rule_id"))
-        scans.append(tested.withColumn("rule_id", F.explode_outer("rule_id")).where("rule_id IS NOT NULL"))
-    return reduce(DataFrame.unionByName, scans)
-
-
-def rule_scores(auths: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per rule: what it matches, and its confidence and recall on the labelled authorizations."""
-    counts = matches(auths, rules, "is_fraud").distinct().groupBy("rule_id").agg(
-        F.count("*").alias("matched"), F.count("is_fraud").alias("support"), F.count_if("is_fraud").alias("frauds")
+    counts = (
+        rule_matches(auths, rules, "is_fraud")
+        .distinct()
+        .groupBy("rule_id")
+        .agg(
+            F.count("*").alias("matched"),
+            F.count("is_fraud").alias("support"),
+            F.count_if("is_fraud").alias("frauds"),
+        )
     )
-    all_frauds = auths.where("is_fraud").select(F.count_distinct("auth_id")).scalar()
+    all_frauds = auths.where(F.col("is_fraud")).select(F.count_distinct("auth_id")).scalar()
     return (
         rules.join(counts, "rule_id", "left")
         .fillna(0, ["matched", "support", "frauds"])
@@ -119,47 +121,45 @@ def rule_scores(auths: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def version_backtest(auths: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per model version and month: what its rules together flag and catch among labelled authorizations."""
-    labelled = auths.where("is_fraud IS NOT NULL")
-    versioned = rules.where("model_version IS NOT NULL")
-    month = month_of(F.col("auth_ts")).alias("month")
+def fraud_version_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, month by month, what each model version's rules together flag and catch among labelled payments."""
+    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet").where(F.col("is_fraud").isNotNull())
+    rules = spark.read.parquet(f"{data_dir}/fraud_rules.parquet").where(F.col("model_version").isNotNull())
+
+    month = F.trunc(F.col("auth_ts").cast("date"), "month").alias("month")
     flags = (
-        matches(labelled, versioned, month, "is_fraud", "amount")
-        .join(versioned.select("rule_id", "model_version"), "rule_id")
+        rule_matches(auths, rules, month, "is_fraud", "amount")
+        .join(rules.select("rule_id", "model_version"), "rule_id")
         .drop("rule_id")
         .distinct()
         .groupBy("model_version", "month")
         .agg(
             F.count("*").alias("flagged"),
             F.count_if("is_fraud").alias("caught"),
-            total_amount(F.when(F.col("is_fraud"), F.col("amount"))).alias("caught_amount"),
+            F.sum(F.when(F.col("is_fraud"), F.col("amount"))).cast("decimal(22,2)").alias("caught_amount"),
         )
     )
-    versions = versioned.select(F.collect_set("model_version")).scalar()
+    # A version has a row for every month, also for one in which it flags nothing.
     months = (
-        each_once(labelled, month, "is_fraud")
+        auths.select("auth_id", month, "is_fraud")
+        .distinct()
         .groupBy("month")
         .agg(F.count("*").alias("auths"), F.count_if("is_fraud").alias("frauds"))
-        .withColumn("versions", versions)
+        .withColumn("versions", rules.select(F.collect_set("model_version")).scalar())
         .withColumn("model_version", F.explode("versions"))
     )
     return (
         months.join(flags, ["model_version", "month"], "left")
         .fillna(0, ["flagged", "caught", "caught_amount"])
         .select(
-            "model_version", "month", "auths", "frauds", "flagged", "caught",
+            "model_version",
+            "month",
+            "auths",
+            "frauds",
+            "flagged",
+            "caught",
             F.try_divide("caught", "flagged").alias("precision"),
             F.try_divide("caught", "frauds").alias("recall"),
             "caught_amount",
         )
     )
-
-
-def flags(matched: DataFrame, rules: DataFrame) -> DataFrame:
-    """``matches`` as one row per authorization, with its rules and the greatest confidence among them."""
-    return (
-        matched.join(rules.select("rule_id", "confidence"), "rule_id")
-        .groupBy("auth_id", "merchant_id")
-        .agg(F.sort_array(F.collect_set("rule_id")).alias("rule_ids"), F.max("confidence").alias("top_confidence"))
-    )

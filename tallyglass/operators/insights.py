@@ -1,179 +1,438 @@
-"""Breakdowns, trends and anomalies of card authorizations. Each ``auth_id`` counts once.
+"""What the card authorizations say: breakdowns, trends, anomalies, findings, and a cache for such analyses.
 
-Every window here runs over an aggregate whose size is set by the calendar or by
-the few values of a dimension, and not by the number of authorizations.
+Rows with one ``auth_id`` are copies and count once. Each job drops them after narrowing the rows to
+the columns that it needs, which keeps that shuffle small. Every window here runs over an aggregate
+whose size is set by the calendar or by the few values of a dimension, not by the number of payments.
 """
 
-from __future__ import annotations
-
-from collections.abc import Mapping, Sequence
+import hashlib
+import json
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.text import percent
-from tallyglass.functions.times import month_of
-from tallyglass.operators.payments import decided, each_once, total_amount
-from tallyglass.plans.cells import by_column_no, text_cells
-from tallyglass.plans.crosstabs import crosstabs
-from tallyglass.plans.quantiles import exact_quantiles
-from tallyglass.plans.ranking import top_k
+from tallyglass.operators.json_files import INVALID, UNSUPPORTED_ROOT, describe_files
+from tallyglass.plans.skew import running_totals
 from tallyglass.sources.schemas import DIMENSIONS
+from tallyglass.sources.storage import ensure_checkpoint_dir, find_paths, folder_name, new_folder
 
-NO_DIMENSION = "all"
 AMOUNT_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
-ANOMALY_Z = 3
+# A task gathers this many rows before it counts their pairs of values.
+ROWS_PER_COUNT = 250_000
+
+# Fewer standard errors than this may be chance, given how many slices are searched.
+CLEAR_DEVIATION = 4
+# What to do about a slice that is approved too rarely, by the start of its dimension's name.
+REMEDIES = {
+    "verification": "Review the verification flow, and offer another method when one fails.",
+    "processor": "Raise the failures with the processor, and route traffic to a better one meanwhile.",
+    "issuer": "Take up the decline reasons with the issuers concerned.",
+    "merchant": "Review these merchants' risk settings and the quality of the data that they send.",
+    "cross_border": "Consider local acquiring for the busiest corridors.",
+    "": "Break this slice down by decline message to find what drives its failures.",
+}
+
+
+def amount_share_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break each approval status's amount down by cross-border flag, as a share of that status and of everything."""
+    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet")
+
+    amount = F.col("amount").cast("double")
+    status_total = F.sum("amount").over(Window.partitionBy("approval_status")).cast("double")
+    grand_total = F.sum("amount").over(Window.partitionBy()).cast("double")
+    return (
+        auths.select("auth_id", "approval_status", "cross_border", "amount")
+        .distinct()
+        .groupBy("approval_status", "cross_border")
+        .agg(F.count("*").alias("auths"), F.zeroifnull(F.sum("amount")).cast("decimal(22,2)").alias("amount"))
+        .withColumn("share_of_status", F.try_divide(amount, status_total))
+        .withColumn("share_of_total", F.try_divide(amount, grand_total))
+    )
 
 
-def _share(flag: Column) -> Column:
-    return F.avg(flag.cast("double"))
+def amount_quantiles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: str = "merchant_category",
+    quantiles: Mapping[str, float] = AMOUNT_QUANTILES,
+) -> DataFrame:
+    """Give exact quantiles of the amount per category: the value at position p * (n - 1), interpolated linearly.
+
+    ``percentile`` would gather a category's amounts in one task. Here equal amounts are counted
+    first, and running totals then tell which of them covers a position.
+    """
+    ensure_checkpoint_dir(spark)
+    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet")
+    amount_counts = (
+        auths.where(F.col("amount").isNotNull())
+        .select("auth_id", by, "amount")
+        .distinct()
+        .groupBy(by, "amount")
+        .count()
+        .checkpoint()
+    )
 
+    columns = []
+    for name, p in quantiles.items():
+        position = (F.col("through_total") - 1) * p
+        below = F.min(F.when(F.col("through") > F.floor(position), F.col("amount")))
+        above = F.min(F.when(F.col("through") > F.ceil(position), F.col("amount")))
+        columns.append(F.least(below + (above - below) * (position - F.floor(position)), above).alias(name))
+    return (
+        running_totals(amount_counts, [by], ["amount"], through=F.col("count"))
+        .groupBy(by, "through_total")
+        .agg(*columns)
+        .withColumnRenamed("through_total", "auths")
+    )
 
-def auths_by(auths: DataFrame, dimension: str) -> DataFrame:
-    """The number of authorizations for each ``value`` of a dimension."""
-    return each_once(auths, F.col(dimension).alias("value")).groupBy("value").agg(F.count("*").alias("auths"))
 
+def verification_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-tabulate decline messages against how the card's verification went, for each verification method."""
+    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet")
 
-def amount_shares(auths: DataFrame, parent: str = "approval_status", child: str = "cross_border") -> DataFrame:
-    """The amount of each combination of two columns, as a share of its parent value's and of all."""
-    groups = each_once(auths, parent, child, "amount").groupBy(parent, child).agg(
-        F.count("*").alias("auths"), total_amount().alias("amount")
+    status = F.col("verification_status")
+    return (
+        auths.where(F.col("decline_message").isNotNull())
+        .select("auth_id", "verification_method", "decline_message", status)
+        .distinct()
+        .groupBy("verification_method", "decline_message")
+        .agg(
+            F.count_if(status == "passed").alias("passed"),
+            F.count_if(status == "failed").alias("failed"),
+            F.count_if(status.isNull() | ~status.isin("passed", "failed")).alias("other"),
+            F.count("*").alias("auths"),
+        )
+        .withColumn("passed_share", F.col("passed") / F.col("auths"))
+        .withColumn("failed_share", F.col("failed") / F.col("auths"))
     )
 
-    def share_within(*keys: str) -> Column:
-        return F.try_divide(
-            F.col("amount").cast("double"), F.sum("amount").over(Window.partitionBy(*keys)).cast("double")
+
+def count_value_pairs(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per pair of text columns and combination of their values, nulls included: ``auths``, and how many ``approved``.
+
+    Grouping sets would copy and hash every row once for each of some 200 pairs. Here a task encodes
+    its columns as integers once and counts each pair with one array operation; Spark adds up the
+    partial counts.
+    """
+    names = sorted({name for pair in pairs for name in pair})
+
+    def count(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch = pa.concat_batches(batches)
+        approved = batch["approved"].to_numpy(zero_copy_only=False)
+        encoded = {name: batch[name].dictionary_encode(null_encoding="encode") for name in names}
+        for pair_no, (name_a, name_b) in enumerate(pairs):
+            a, b = encoded[name_a], encoded[name_b]
+            width = len(b.dictionary)
+            slots = a.indices.to_numpy().astype(np.int64) * width + b.indices.to_numpy()
+            if len(a.dictionary) * width <= len(batch):
+                cells = np.arange(len(a.dictionary) * width)
+            else:
+                cells, slots = np.unique(slots, return_inverse=True)
+            counts = np.bincount(2 * slots + approved, minlength=2 * len(cells)).reshape(-1, 2)
+            seen = counts.any(axis=1)
+            columns = {
+                "pair_no": np.full(seen.sum(), pair_no, np.int32),
+                "value_a": a.dictionary.take(cells[seen] // width),
+                "value_b": b.dictionary.take(cells[seen] % width),
+                "auths": counts[seen].sum(axis=1),
+                "approved": counts[seen, 1],
+            }
+            yield pa.record_batch(columns)
+
+    def count_in_large_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= ROWS_PER_COUNT:
+                yield from count(held)
+                held = []
+        if held:
+            yield from count(held)
+
+    return (
+        rows.select(*names, "approved")
+        .mapInArrow(count_in_large_batches, "pair_no int, value_a string, value_b string, auths bigint, approved bigint")
+        .groupBy("pair_no", "value_a", "value_b")
+        .agg(F.sum("auths").alias("auths"), F.sum("approved").alias("approved"))
+        .select(
+            F.get(F.lit([name for name, _ in pairs]), "pair_no").alias("column_a"),
+            "value_a",
+            F.get(F.lit([name for _, name in pairs]), "pair_no").alias("column_b"),
+            "value_b",
+            "auths",
+            "approved",
         )
+    )
+
 
-    return groups.withColumns({"share_of_total": share_within(), "share_of_parent": share_within(parent)}).select(
-        *groups.columns, "share_of_parent", "share_of_total"
+def approval_rates(spark: SparkSession, data_dir: str, *, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """Compute the approval rate overall, per value of each dimension, and per combination for every two of them."""
+    decided = (
+        spark.read.parquet(f"{data_dir}/card_auths.parquet")
+        .where(F.col("approval_status").isNotNull())
+        .select("auth_id", *dimensions, (F.col("approval_status") == "approved").alias("approved"))
+        .distinct()
+        # Paired with this constant column, a dimension gives its own totals.
+        .withColumn("all", F.lit(None).cast("string"))
+    )
+    return (
+        count_value_pairs(decided, [*combinations([*dimensions, "all"], 2), ("all", "all")])
+        .withColumnsRenamed({"column_a": "dim_a", "column_b": "dim_b"})
+        .withColumn("rate", F.col("approved") / F.col("auths"))
     )
 
 
-def amount_quantiles(
-    auths: DataFrame, by: str = "merchant_category", quantiles: Mapping[str, float] = AMOUNT_QUANTILES
+def dimension_associations(
+    spark: SparkSession, data_dir: str, *, columns: Sequence[str] = (*DIMENSIONS, "approval_status")
 ) -> DataFrame:
-    """Exact quantiles of the non-null amounts, per value of a column."""
-    priced = each_once(auths.where("amount IS NOT NULL"), by, "amount")
-    return exact_quantiles(priced, [by], "amount", quantiles).withColumnRenamed("count", "auths")
+    """Measure how strongly every two categorical columns go together, by chi-square and Cramer's V. Null is a value."""
+    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet").select("auth_id", *columns).distinct()
+    cells = count_value_pairs(auths.withColumn("approved", F.lit(False)), list(combinations(sorted(columns), 2)))
 
-
-def verification_crosstab(auths: DataFrame) -> DataFrame:
-    """Per verification method and decline message: how the card's verification went."""
-    status = F.col("verification_status")
-    declines = each_once(auths.where("decline_message IS NOT NULL"), "verification_method", "decline_message", status)
-    counts = declines.groupBy("verification_method", "decline_message").agg(
-        F.count_if(status == "passed").alias("passed"),
-        F.count_if(status == "failed").alias("failed"),
-        F.count_if(status.isNull() | ~status.isin("passed", "failed")).alias("other"),
-        F.count("*").alias("auths"),
+    pair = ["column_a", "column_b"]
+    return (
+        cells.repartition(*pair)
+        .withColumn("share_a", F.col("auths") / F.sum("auths").over(Window.partitionBy(*pair, "value_a")))
+        .withColumn("share_b", F.col("auths") / F.sum("auths").over(Window.partitionBy(*pair, "value_b")))
+        .groupBy(*pair)
+        .agg(
+            F.sum("auths").alias("n"),
+            # The shares of each value add up to 1, so their sum counts the values.
+            F.round(F.sum("share_a")).cast("long").alias("values_a"),
+            F.round(F.sum("share_b")).cast("long").alias("values_b"),
+            # Chi-square over n, in the form to which unseen combinations add nothing.
+            F.greatest(F.sum(F.col("share_a") * F.col("share_b")) - 1, F.lit(0.0)).alias("phi_squared"),
+        )
+        .select(
+            *pair,
+            "values_a",
+            "values_b",
+            (F.col("n") * F.col("phi_squared")).alias("chi_square"),
+            F.sqrt(F.try_divide("phi_squared", F.least("values_a", "values_b") - 1)).alias("cramers_v"),
+        )
     )
-    return counts.withColumns({f"{name}_share": F.col(name) / F.col("auths") for name in ("passed", "failed")})
-
 
-def approval_rates(auths: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """The approval rate overall, per value of each dimension, and per combination for each two of them."""
-    pairs = [*combinations([*dimensions, NO_DIMENSION], 2), (NO_DIMENSION, NO_DIMENSION)]
-    rows = decided(auths, *dimensions).withColumn(NO_DIMENSION, F.lit(None))
-    slices = crosstabs(rows, pairs, F.col("approved")).toDF("dim_a", "value_a", "dim_b", "value_b", "auths", "approved")
-    return slices.withColumn("rate", F.col("approved") / F.col("auths"))
 
+def approval_trend(spark: SparkSession, data_dir: str, *, by: str = "merchant_id", moving_months: int = 3) -> DataFrame:
+    """Follow each merchant's monthly approval rate, its change from the calendar month before, and its moving mean."""
+    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet")
 
-def top_findings(auths: DataFrame, dimensions: Sequence[str] = DIMENSIONS, k: int = 10) -> DataFrame:
-    """The ``k`` dimension values whose approval rate is furthest from the overall one, given their size."""
-    rate, overall, one_dimension = F.col("rate"), F.col("overall_rate"), Window.partitionBy("column_no")
-    slices = (
-        text_cells(decided(auths, *dimensions), dimensions, keep=["approved"])
-        .groupBy("column_no", "value")
-        .agg(F.count("*").alias("auths"), F.count_if("approved").alias("approved"))
+    month = F.trunc(F.col("auth_ts").cast("date"), "month").alias("month")
+    calendar = Window.partitionBy(by).orderBy(F.year("month") * 12 + F.month("month"))
+    return (
+        auths.where(F.col("approval_status").isNotNull())
+        .select("auth_id", by, month, (F.col("approval_status") == "approved").alias("approved"))
+        .distinct()
+        .groupBy(by, "month")
+        .agg(F.count("*").alias("auths"), (F.count_if("approved") / F.count("*")).alias("rate"))
         .select(
-            by_column_no(dimensions).alias("dimension"),
-            "value",
-            "auths",
-            (F.col("approved") / F.col("auths")).alias("rate"),
-            (F.sum("approved").over(one_dimension) / F.sum("auths").over(one_dimension)).alias("overall_rate"),
+            "*",
+            (F.col("rate") - F.max("rate").over(calendar.rangeBetween(-1, -1))).alias("rate_change"),
+            F.avg("rate").over(calendar.rangeBetween(1 - moving_months, 0)).alias("moving_rate"),
         )
-        .withColumn("score", F.abs(rate - overall) * F.sqrt("auths"))
     )
-    hypothesis = F.format_string(
-        "Payments whose %s is %s are approved %s usual: %s of %d, against %s overall.",
-        "dimension",
-        F.coalesce(F.concat(F.lit("'"), "value", F.lit("'")), F.lit("missing (null)")),
-        F.when(rate > overall, "more often than").when(rate < overall, "less often than").otherwise("as often as"),
-        percent(rate),
-        "auths",
-        percent(overall),
-    )
-    best = top_k(slices, [], [F.round("score", 9).desc(), "dimension", F.asc_nulls_last("value")], k)
-    return best.select("place", *slices.columns, hypothesis.alias("hypothesis"))
 
 
-def approval_trend(auths: DataFrame, by: str = "merchant_id", moving_months: int = 3) -> DataFrame:
-    """Per key and month: the approval rate, its change from the month before, and its moving mean."""
-    monthly = decided(auths, by, month_of(F.col("auth_ts")).alias("month")).groupBy(by, "month").agg(
-        F.count("*").alias("auths"), _share(F.col("approved")).alias("rate")
-    )
-    calendar = Window.partitionBy(by).orderBy(F.year("month") * 12 + F.month("month"))
-    return monthly.withColumns({
-        "rate_change": F.col("rate") - F.max("rate").over(calendar.rangeBetween(-1, -1)),
-        "moving_rate": F.avg("rate").over(calendar.rangeBetween(1 - moving_months, 0)),
-    })
-
-
-def volume_anomalies(auths: DataFrame, by: str = "merchant_category", z_limit: float = ANOMALY_Z) -> DataFrame:
-    """Per key and day of the table's whole span, quiet days too: the count, and how unusual it is for the key."""
-    day = F.col("auth_ts").cast("date")
-    calendar = auths.select(F.sequence(F.min(day), F.max(day))).scalar()
-    days = (
-        each_once(auths, by, day.alias("day"))
+def volume_anomalies(
+    spark: SparkSession, data_dir: str, *, by: str = "merchant_category", z_limit: float = 3.0
+) -> DataFrame:
+    """Flag the days, quiet ones too, on which a category's payment count is far from its mean over the whole table."""
+    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet").withColumn("day", F.col("auth_ts").cast("date"))
+
+    one_category = Window.partitionBy(by)
+    z = F.try_divide(F.col("auths") - F.avg("auths").over(one_category), F.stddev_samp("auths").over(one_category))
+    return (
+        auths.select("auth_id", by, "day")
+        .distinct()
         .groupBy(by, "day")
         .count()
         .groupBy(by)
         .agg(F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("counts"))
-        .withColumn("calendar", calendar)
+        .withColumn("calendar", auths.select(F.sequence(F.min("day"), F.max("day"))).scalar())
         .withColumn("day", F.explode("calendar"))
-        .select(by, "day", F.coalesce(F.col("counts")[F.col("day")], F.lit(0)).alias("auths"))
+        .select(by, "day", F.zeroifnull(F.col("counts")[F.col("day")]).alias("auths"))
+        .withColumn("z", z)
+        .withColumn("anomaly", (F.round(F.abs("z"), 6) > z_limit).eqNullSafe(True))
     )
-    one_key = Window.partitionBy(by)
-    z = F.try_divide(F.col("auths") - F.avg("auths").over(one_key), F.stddev_samp("auths").over(one_key))
-    return days.withColumn("z", z).withColumn("anomaly", (F.round(F.abs("z"), 6) > z_limit).eqNullSafe(True))
 
 
-def failure_contrast(auths: DataFrame, inside: Column, by: str = "merchant_category") -> DataFrame:
-    """Per value of a dimension: the failure rate of the rows ``inside`` and of the rest, widest gap first."""
-    failed, is_inside = ~F.col("approved"), F.col("inside")
-    rates = decided(auths, by, inside.eqNullSafe(True).alias("inside")).groupBy(by).agg(
-        F.count_if(is_inside).alias("inside_auths"),
-        F.count_if(~is_inside).alias("outside_auths"),
-        _share(F.when(is_inside, failed)).alias("inside_rate"),
-        _share(F.when(~is_inside, failed)).alias("outside_rate"),
-    )
+def cross_border_declines(spark: SparkSession, data_dir: str, *, by: str = "merchant_category") -> DataFrame:
+    """Rank the categories by how much more often their cross-border payments fail than their other ones."""
+    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet")
+
+    inside, failed = F.col("inside"), F.col("failed")
     widest_first = Window.orderBy(F.round("difference", 9).desc_nulls_last(), F.asc_nulls_last(by))
     return (
-        rates.withColumn("difference", F.col("inside_rate") - F.col("outside_rate"))
+        auths.where(F.col("approval_status").isNotNull())
+        .select(
+            "auth_id",
+            by,
+            F.col("cross_border").eqNullSafe("Yes").alias("inside"),
+            (F.col("approval_status") != "approved").cast("int").alias("failed"),
+        )
+        .distinct()
+        .groupBy(by)
+        .agg(
+            F.count_if(inside).alias("inside_auths"),
+            F.count_if(~inside).alias("outside_auths"),
+            F.avg(F.when(inside, failed)).alias("inside_rate"),
+            F.avg(F.when(~inside, failed)).alias("outside_rate"),
+        )
+        .withColumn("difference", F.col("inside_rate") - F.col("outside_rate"))
         .withColumn("place", F.row_number().over(widest_first))
     )
 
 
-def daily_failures(auths: DataFrame, by: str) -> DataFrame:
-    """Per non-null key and day: the decided authorizations, and how many of them failed."""
-    rows = decided(auths.dropna(subset=[by]), by, F.col("auth_ts").cast("date").alias("day"))
-    return rows.groupBy(by, "day").agg(F.count("*").alias("auths"), F.count_if(~F.col("approved")).alias("failed"))
+def top_findings(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, dataset: str = "card_auths", k: int = 10
+) -> DataFrame:
+    """Find the ``k`` dimension values whose approval rate is furthest from the overall one, given their size.
 
+    They replace the dataset's hypotheses in the library's table ``insights``.
+    """
+    partition = f"{output or new_folder(spark, 'library')}/insights/dataset={folder_name(dataset)}"
+    auths = spark.read.parquet(f"{data_dir}/{dataset}.parquet")
 
-def failure_alerts(daily: DataFrame, by: str, baseline_days: int = 7, z_limit: float = ANOMALY_Z) -> DataFrame:
-    """Test each of the ``daily_failures`` against its key's failure rate in the days just before."""
-    before = Window.partitionBy(by).orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
-    rate, baseline = F.col("rate"), F.col("baseline_rate")
-    return (
-        daily.select(
-            by,
-            "day",
-            "auths",
-            (F.col("failed") / F.col("auths")).alias("rate"),
-            (F.sum("failed").over(before) / F.sum("auths").over(before)).alias("baseline_rate"),
-        )
-        .withColumn("z", F.try_divide(rate - baseline, F.sqrt(baseline * (1 - baseline) / F.col("auths"))))
-        .withColumn("alert", (F.round("z", 6) > z_limit).eqNullSafe(True))
+    rate, overall = F.col("rate"), F.col("overall_rate")
+    one_dimension = Window.partitionBy("dimension")
+    slices = (
+        auths.where(F.col("approval_status").isNotNull())
+        .select("auth_id", *DIMENSIONS, (F.col("approval_status") == "approved").alias("approved"))
+        .distinct()
+        .unpivot("approved", list(DIMENSIONS), "dimension", "value")
+        .groupBy("dimension", "value")
+        .agg(F.count("*").alias("auths"), F.count_if("approved").alias("approved"))
+        .withColumn("rate", F.col("approved") / F.col("auths"))
+        .withColumn("overall_rate", F.sum("approved").over(one_dimension) / F.sum("auths").over(one_dimension))
+        .withColumn("score", F.abs(rate - overall) * F.sqrt("auths"))
+        .drop("approved")
+    )
+
+    best_first = [F.round("score", 9).desc(), "dimension", F.asc_nulls_last("value")]
+    hypothesis = F.format_string(
+        "Payments whose %s is %s are approved %s usual: %.1f%% of %d, against %.1f%% overall.",
+        "dimension",
+        F.coalesce(F.concat(F.lit("'"), "value", F.lit("'")), F.lit("missing (null)")),
+        F.when(rate > overall, "more often than").when(rate < overall, "less often than").otherwise("as often as"),
+        rate * 100,
+        "auths",
+        overall * 100,
+    )
+    findings = (
+        slices.orderBy(*best_first)
+        .limit(k)
+        .select(F.row_number().over(Window.orderBy(*best_first)).alias("place"), "*", hypothesis.alias("hypothesis"))
     )
+    findings.write.mode("overwrite").parquet(partition)
+    return spark.read.schema(findings.schema).parquet(partition)
+
+
+def insight_narratives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store an explanation and a recommendation for each payment finding and for each uploaded JSON file.
+
+    Every statement is filled in from a computed figure. They replace the library's table ``narratives``.
+    """
+    library = output or new_folder(spark, "library")
+    findings = top_findings(spark, data_dir, library)
+    files = describe_files(spark.read.parquet(f"{data_dir}/json_files.parquet").select("file_id", "body"))
+
+    overall, gap = F.col("overall_rate"), F.col("rate") - F.col("overall_rate")
+    deviation = F.zeroifnull(F.try_divide("score", F.sqrt(overall * (1 - overall))))
+    remedy = F.coalesce(*[F.when(F.col("dimension").startswith(start), advice) for start, advice in REMEDIES.items()])
+    about_findings = findings.select(
+        F.lit("card_auths").alias("dataset"),
+        F.concat_ws("=", "dimension", "value").alias("subject"),
+        F.format_string(
+            "%s That is about %.0f approvals %s than the overall rate would give, or %.1f standard errors.",
+            "hypothesis",
+            F.abs(gap) * F.col("auths"),
+            F.when(gap < 0, "fewer").otherwise("more"),
+            deviation,
+        ).alias("explanation"),
+        F.when(deviation < CLEAR_DEVIATION, "Gather more payments before acting: this may be chance.")
+        .when(gap > 0, "Find out what this slice does well, and whether other payments could do the same.")
+        .otherwise(remedy)
+        .alias("recommendation"),
+    )
+
+    status, records = F.col("status"), F.col("records")
+    has_gaps, has_mixed_types = F.size("missing_keys") > 0, F.size("inconsistent_keys") > 0
+    mixed_keys = F.to_json("inconsistent_keys")
+    structure = F.concat_ws(
+        " ",
+        F.format_string("The root is a %s of %d records", "root_type", records),
+        F.format_string("(%s) with %d key paths.", F.array_join("record_types", ", "), F.size("unique_keys")),
+        F.when(has_gaps, F.format_string("Some records lack %s.", F.to_json("missing_keys"))),
+        F.when(has_mixed_types, F.format_string("The type of %s varies.", mixed_keys)),
+    )
+    has_inner_arrays = F.exists("unique_keys", lambda path: path.rlike(r"(?s).\[\]"))
+    steps = F.concat_ws(
+        " ",
+        F.when(has_mixed_types, F.format_string("Agree on one type for %s, or read them as text.", mixed_keys)),
+        F.when(has_gaps, "Declare the keys that some records lack as nullable."),
+        F.when(has_inner_arrays, "Explode the inner arrays into tables of their own."),
+    )
+    about_files = files.select(
+        F.lit("json_files").alias("dataset"),
+        F.col("file_id").cast("string").alias("subject"),
+        F.when(status == INVALID, "The file is not one valid JSON value.")
+        .when(status == UNSUPPORTED_ROOT, "The file holds a single scalar and no records.")
+        .when(records == 0, "The file is valid but holds no records.")
+        .otherwise(structure)
+        .alias("explanation"),
+        F.when(status == INVALID, "Ask for the file again; it may have been cut off.")
+        .when(status == UNSUPPORTED_ROOT, "Ask the sender for an array or object of records.")
+        .when(records == 0, "Check with the sender whether the export was meant to be empty.")
+        .when(steps == "", "Load it as a table as it is.")
+        .otherwise(steps)
+        .alias("recommendation"),
+    )
+
+    narratives = about_findings.unionByName(about_files)
+    narratives.write.mode("overwrite").parquet(f"{library}/narratives")
+    return spark.read.schema(narratives.schema).parquet(f"{library}/narratives")
+
+
+def auths_by_dimension(auths: DataFrame, dimension: str) -> DataFrame:
+    """The number of authorizations for each ``value`` of a dimension, null included."""
+    return auths.groupBy(F.col(dimension).alias("value")).agg(F.count_distinct("auth_id").alias("auths"))
+
+
+def cached_analysis(
+    spark: SparkSession, cache: str, dataset: str, name: str, analysis: Callable[..., DataFrame], **parameters: object
+) -> tuple[DataFrame, bool]:
+    """The result of ``analysis(rows, **parameters)`` on the Parquet files at ``dataset``, and whether it was stored.
+
+    A stored result is served, across sessions, if it has the same ``name``, parameters and data
+    version; give an analysis a new name when its meaning changes. A result only counts once its
+    record is there, which is written after it and only if the data did not change meanwhile.
+    """
+
+    def data_version() -> str:
+        """A fingerprint of the names, sizes and times of the dataset's files. No file is opened."""
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(dataset)
+        count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return f"{count}-{(digest or 0) % 2**64:016x}"
+
+    record = {
+        "analysis": name,
+        "parameters": json.dumps(parameters, sort_keys=True),
+        "dataset": dataset,
+        "data_version": data_version(),
+    }
+    entry = f"{cache}/{folder_name(name)}/{hashlib.sha256(json.dumps(record).encode()).hexdigest()}"
+    if complete := find_paths(spark, f"{entry}/*/record/_SUCCESS"):
+        return spark.read.parquet(complete[0].removesuffix("record/_SUCCESS") + "result"), True
+
+    attempt = f"{entry}/{uuid.uuid4().hex}"
+    result = analysis(spark.read.parquet(dataset), **parameters)
+    result.write.parquet(f"{attempt}/result")
+    if data_version() == record["data_version"]:
+        spark.createDataFrame(pa.Table.from_pylist([record])).write.json(f"{attempt}/record")
+    return spark.read.schema(result.schema).parquet(f"{attempt}/result"), False

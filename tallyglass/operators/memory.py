@@ -1,161 +1,412 @@
-"""The assistant's semantic memory: saving users' questions, and recalling similar ones."""
+"""The data assistant's vector memory: saving users' questions, recalling similar ones, and indexing the store.
 
-from __future__ import annotations
+Rows of ``chat_requests`` with one ``request_id`` are copies and count once. Unless a job says
+otherwise, a question only recalls memories of its own session.
+"""
 
-from collections.abc import Sequence
+import os
+import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.text import strip
-from tallyglass.functions.times import epoch_micros
-from tallyglass.operators.conversations import in_session
-from tallyglass.operators.episodes import NOTHING, traces_before
-from tallyglass.operators.vector_search import APPROXIMATE_REACH, VectorSearch, has_direction
-from tallyglass.plans.ranking import first_per_key, top_k
-from tallyglass.plans.scratch import broadcast_if_small
-from tallyglass.plans.skew import salted_join
-
-TOP_K = 5
-# A memory's score is 1 minus its Euclidean distance from the question.
-MIN_SCORE = 0.75
+from tallyglass.functions.text import WHITE_SPACE
+from tallyglass.operators.conversations import NOTHING, RECENT_EVENTS
+from tallyglass.plans.neighbours import as_matrix, nearest_neighbours, seed_centres
+from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, block_number, hot_key_salts, running_totals
+from tallyglass.sources.schemas import MEMORIES
+from tallyglass.sources.storage import current_folders, ensure_checkpoint_dir, find_paths, new_folder, next_version
+
+# A question recalls this many memories, if they reach this score: 1 minus their Euclidean distance.
+TOP_K, MIN_SCORE = 5, 0.75
 ANONYMOUS = "anonymous"
-# A store holds each combination of these at most once.
-IDENTITY = ("session_id", "user_id", "message")
+# Saving never adds a second memory that is equal in these.
+IDENTITY = ["session_id", "user_id", "message"]
+# The store also records which request a memory was saved from.
+STORE = f"request_id bigint, {MEMORIES}"
 
 # The memory section of the supervisor's prompt, and its two placeholders.
 MEMORY_SLOT, TRACE_SLOT = "{{retrieved_memory}}", "{{episodic_trace}}"
 CONTEXT_TEMPLATE = f"--- SEMANTIC MEMORY ---\n{MEMORY_SLOT}\n\n--- EPISODIC MEMORY ---\n{TRACE_SLOT}"
 
+# This reach finds about 99 in 100 true neighbours, even among 64-dimensional vectors without clusters.
+APPROXIMATE_REACH = 0.3
+INDEX_LISTS, CANDIDATES_PER_LIST = 100, 32
+# The index has settled when moving its centres would raise the mean cosine by no more than this.
+SETTLED_COSINE_GAIN = 0.0009
 
-def candidates(requests: DataFrame, *extra: str) -> DataFrame:
-    """The rows that could become memories, as they would be stored. Copies stay."""
-    return in_session(requests).dropna(subset=["message"]).select(
-        "request_id",
-        "session_id",
-        F.coalesce("user_id", F.lit(ANONYMOUS)).alias("user_id"),
-        strip("message").alias("message"),
-        "embedding",
-        "ts",
-        *extra,
-    )
-
+# The environment variables that name the PostgreSQL database, and how many tasks may use it at a time.
+URL_VARIABLE = "TALLYGLASS_JDBC_URL"
+USER_VARIABLE = "TALLYGLASS_JDBC_USER"
+PASSWORD_VARIABLE = "TALLYGLASS_JDBC_PASSWORD"
+CONNECTIONS = 16
+# Neighbouring ids share a bucket of the table folder, so a load of recent memories rewrites few of them.
+IDS_PER_BUCKET, BUCKETS = 10_000_000, 1024
 
-def unsaved(offered: DataFrame, store: DataFrame, order: Sequence[str] = ("ts", "request_id")) -> DataFrame:
-    """Of equal ``candidates`` the first in ``order``, unless the store holds it already."""
-    # A small load then meets only its own sessions' memories, and the rest of the store is not shuffled.
-    sessions = broadcast_if_small(offered.select("session_id").distinct())
-    if sessions is not None:
-        store = store.join(sessions, "session_id", "left_semi")
-    return first_per_key(offered, IDENTITY, order).join(store.select(*IDENTITY).distinct(), list(IDENTITY), "left_anti")
 
+def memory_candidates(requests: DataFrame) -> DataFrame:
+    """The requests that could become memories, with user and message as they would be stored. Copies stay."""
+    return (
+        requests.where((F.col("session_id") != "") & F.col("message").isNotNull())
+        .withColumn("user_id", F.coalesce("user_id", F.lit(ANONYMOUS)))
+        .withColumn("message", F.btrim("message", F.lit(WHITE_SPACE)))
+        .select("request_id", *IDENTITY, "embedding", "ts", "logged_ts")
+    )
 
-def _points(df: DataFrame, id_column: str, **more: Column) -> DataFrame:
-    columns = {"scope": F.col("session_id"), "id": F.col(id_column), "vector": F.col("embedding"), **more}
-    return df.where("embedding IS NOT NULL").select(*[value.alias(name) for name, value in columns.items()])
 
+def save_memories(spark: SparkSession, requests: DataFrame, store: str, *, first_by: str = "ts") -> DataFrame:
+    """Append the questions that the store does not hold yet, under the next free ids, and return them.
 
-def _questions(requests: DataFrame, **more: Column) -> DataFrame:
-    return _points(requests, "request_id", **more).dropDuplicates(["id"])
+    Of equal questions the first by ``first_by`` is saved. They are checked against the store itself,
+    so a rerun saves nothing, and one after a broken write saves just what is missing.
+    """
+    ensure_checkpoint_dir(spark)
+    stored = spark.read.schema(STORE).parquet(*find_paths(spark, store))
+    candidates = memory_candidates(requests)
 
+    # A small load meets only the memories of its own sessions, and the rest of the store is not shuffled.
+    known, sessions = stored.select(*IDENTITY), candidates.select("session_id").distinct()
+    if sessions.count() <= int(spark.conf.get(BROADCAST_SETTING, BROADCAST_ROWS)):
+        known = known.join(F.broadcast(sessions), "session_id", "left_semi")
+    unsaved = (
+        candidates.withColumn("turn", F.row_number().over(Window.partitionBy(IDENTITY).orderBy(first_by, "request_id")))
+        .where(F.col("turn") == 1)
+        .join(known.distinct(), IDENTITY, "left_anti")
+        .checkpoint()
+    )
 
-def _named(found: DataFrame) -> DataFrame:
-    return found.withColumnsRenamed({"query_id": "request_id", "item_id": "memory_id"})
+    last_id = stored.agg(F.max("id")).first()[0] or 0
+    numbered = running_totals(unsaved, [], ["request_id"], place=F.lit(1))
+    numbered.withColumn("id", F.col("place") + last_id).select(*stored.columns).write.mode("append").parquet(store)
+    return spark.read.schema(STORE).parquet(store).where(F.col("id") > last_id)
 
 
-def _in_order(value: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct("place", value)))[value]
+def memory_save(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add the users' questions to the store ``memories``. A new store starts as a copy of the given one."""
+    store = f"{output or new_folder(spark, 'memories')}/memories"
+    if not find_paths(spark, f"{store}/*.parquet"):
+        spark.read.parquet(f"{data_dir}/memories.parquet").write.mode("append").parquet(store)
+    requests = spark.read.parquet(f"{data_dir}/chat_requests.parquet")
+    return save_memories(spark, requests, store)
 
 
-def retrieve(
-    requests: DataFrame, memories: DataFrame, k: int = TOP_K, min_score: float = MIN_SCORE, only_earlier: bool = False
+def recall(
+    requests: DataFrame, memories: DataFrame, k: int, min_score: float = -np.inf, only_earlier: bool = False
 ) -> DataFrame:
-    """Per request: the ``k`` nearest memories of its session that reach ``min_score``.
+    """Per request: ``place``, ``memory_id``, ``distance`` and ``cosine`` of the nearest memories of its session.
 
     ``only_earlier`` leaves out the memories that had not been saved when the request came.
     """
-    timing = {"time": epoch_micros(F.col("ts"))} if only_earlier else {}
-    stored = memories.dropna(subset=["ts"]) if only_earlier else memories
-    found = VectorSearch(k, radius=1 - min_score).nearest(
-        _questions(in_session(requests), **timing), _points(stored, "id", **timing)
+    columns = [F.col("session_id").alias("scope"), F.col("embedding").alias("vector")]
+    if only_earlier:
+        columns.append(F.col("ts").alias("time"))
+        memories = memories.where(F.col("ts").isNotNull())
+    questions = (
+        requests.where((F.col("session_id") != "") & F.col("embedding").isNotNull())
+        .select(F.col("request_id").alias("id"), *columns)
+        .dropDuplicates(["id"])
+    )
+    stored = memories.where(F.col("embedding").isNotNull()).select("id", *columns)
+    found = nearest_neighbours(questions, stored, k, radius=1 - min_score)
+    return found.withColumnsRenamed({"query_id": "request_id", "item_id": "memory_id"})
+
+
+def memory_retrieve(spark: SparkSession, data_dir: str, *, k: int = TOP_K, min_score: float = MIN_SCORE) -> DataFrame:
+    """Recall for every question the closest memories of its session that reach the minimum score."""
+    requests = spark.read.parquet(f"{data_dir}/chat_requests.parquet")
+    memories = spark.read.parquet(f"{data_dir}/memories.parquet")
+    return (
+        recall(requests, memories, k, min_score)
+        .join(memories.select(F.col("id").alias("memory_id"), "message"), "memory_id")
+        .select("request_id", "place", "memory_id", "message", "distance")
     )
-    messages = memories.select(F.col("id").alias("memory_id"), "message")
-    return _named(found).join(messages, "memory_id").select("request_id", "place", "memory_id", "message", "distance")
 
 
-def similarity_report(
-    requests: DataFrame, memories: DataFrame, k: int = TOP_K, min_score: float = MIN_SCORE
+def memory_similarity_report(
+    spark: SparkSession, data_dir: str, *, k: int = TOP_K, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Per request: its session's ``k`` nearest memories however far, to see what ``min_score`` cuts off.
+    """Show each question's closest memories however far they are, to see what the minimum score cuts off.
 
     Memories without an embedding come last, with a similarity of 0.
     """
-    asked = in_session(requests).where("embedding IS NOT NULL")
-    measured = _named(VectorSearch(k).nearest(_questions(asked), _points(memories, "id")))
-    blank = top_k(memories.where("embedding IS NULL").select("session_id", "id"), ["session_id"], ["id"], k)
-    unmeasured = salted_join(asked.select("session_id", "request_id").distinct(), blank, ["session_id"])
-    ranked = top_k(
-        measured.drop("place").unionByName(
-            unmeasured.select("request_id", F.col("id").alias("memory_id")), allowMissingColumns=True
-        ),
-        ["request_id"],
-        [F.asc_nulls_last("distance"), "memory_id"],
-        k,
+    requests = spark.read.parquet(f"{data_dir}/chat_requests.parquet")
+    memories = spark.read.parquet(f"{data_dir}/memories.parquet")
+
+    questions = requests.where((F.col("session_id") != "") & F.col("embedding").isNotNull())
+    first_blanks = (
+        memories.where(F.col("embedding").isNull())
+        .withColumn("place", F.row_number().over(Window.partitionBy("session_id").orderBy("id")))
+        .where(F.col("place") <= k)
+        .select("session_id", F.col("id").alias("memory_id"))
+    )
+    salt, every_salt = hot_key_salts(requests, ["session_id"])
+    unmeasured = (
+        questions.select("session_id", "request_id")
+        .distinct()
+        .withColumn("salt", salt)
+        .join(first_blanks.withColumn("salt", every_salt), ["session_id", "salt"])
+        .select("request_id", "memory_id")
     )
+
+    one_request = Window.partitionBy("request_id")
     similarity = F.coalesce(1 - F.col("distance"), F.lit(0.0))
-    retrieved = similarity >= min_score
-    return ranked.select(
-        "request_id",
-        "place",
-        "memory_id",
-        similarity.alias("similarity"),
-        "cosine",
-        retrieved.alias("retrieved"),
-        F.count_if(retrieved).over(Window.partitionBy("request_id")).cast("int").alias("total_retrieved"),
+    return (
+        recall(requests, memories, k)
+        .unionByName(unmeasured, allowMissingColumns=True)
+        .withColumn("place", F.row_number().over(one_request.orderBy(F.asc_nulls_last("distance"), "memory_id")))
+        .where(F.col("place") <= k)
+        .select("request_id", "place", "memory_id", similarity.alias("similarity"), "cosine")
+        .withColumn("retrieved", F.col("similarity") >= min_score)
+        .withColumn("total_retrieved", F.count_if("retrieved").over(one_request).cast("int"))
     )
 
 
-def approximate_neighbours(
-    requests: DataFrame, memories: DataFrame, k: int = TOP_K, reach: float = APPROXIMATE_REACH
+def memory_approx_neighbours(
+    spark: SparkSession, data_dir: str, *, k: int = TOP_K, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:
-    """Per request: about the ``k`` most similar memories of the whole store, with their true cosine."""
-    everywhere = {"scope": F.lit("")}
-    found = VectorSearch(k, by_direction=True, reach=reach).nearest(
-        _questions(requests.where(has_direction("embedding")), **everywhere),
-        _points(memories.where(has_direction("embedding")), "id", **everywhere),
+    """Find about the most similar memories of the whole store for each question, with their true cosine."""
+    has_direction = (F.array_max("embedding") != 0) | (F.array_min("embedding") != 0)
+    requests = spark.read.parquet(f"{data_dir}/chat_requests.parquet").where(has_direction)
+    memories = spark.read.parquet(f"{data_dir}/memories.parquet").where(has_direction)
+
+    columns = [F.lit("all").alias("scope"), F.col("embedding").alias("vector")]
+    questions = requests.select(F.col("request_id").alias("id"), *columns).dropDuplicates(["id"])
+    found = nearest_neighbours(questions, memories.select("id", *columns), k, by_direction=True, reach=reach)
+    return found.select(F.col("query_id").alias("request_id"), "place", F.col("item_id").alias("memory_id"), "cosine")
+
+
+def chat_context(spark: SparkSession, data_dir: str, *, template: str = CONTEXT_TEMPLATE) -> DataFrame:
+    """Fill the prompt's template with what both memories held at the moment of each question.
+
+    Event times may disagree with the log's order, so requests and events are swept together by
+    time while the five greatest ids so far are kept. A request is never paired with all of its
+    session's events, and a very long session is swept in blocks.
+    """
+    requests = spark.read.parquet(f"{data_dir}/chat_requests.parquet").where(F.col("session_id") != "")
+    memories = spark.read.parquet(f"{data_dir}/memories.parquet")
+    episodes = spark.read.parquet(f"{data_dir}/episodes.parquet").where(F.col("ts").isNotNull())
+
+    recalled = (
+        recall(requests, memories, TOP_K, MIN_SCORE, only_earlier=True)
+        .join(memories.select(F.col("id").alias("memory_id"), "message"), "memory_id")
+        .groupBy("request_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "message"))).alias("nearest"))
+        .select("request_id", F.array_join("nearest.message", "\n").alias("recalled"))
     )
-    return _named(found).select("request_id", "place", "memory_id", "cosine")
 
+    line = F.concat("role", F.lit(": "), F.coalesce("message", F.lit(NOTHING))).alias("line")
+    events = episodes.select("session_id", "ts", "episode_id", F.struct("episode_id", line).alias("event"))
+    questions = requests.select("session_id", "ts", "request_id")
+    # A request has no episode_id, which puts it ahead of the events of the same instant.
+    order = ["ts", "episode_id", "request_id"]
+    block = block_number(events.unionByName(questions, allowMissingColumns=True), ["session_id"], order)
+    timeline = events.unionByName(questions.distinct(), allowMissingColumns=True).withColumn("block", block)
 
-def prompt_context(
-    requests: DataFrame, memories: DataFrame, episodes: DataFrame, template: str = CONTEXT_TEMPLATE
-) -> DataFrame:
-    """Per valid request: what both memories held at that moment, filled into the prompt's template."""
-    recalled = retrieve(requests, memories, only_earlier=True).groupBy("request_id").agg(
-        F.array_join(_in_order("message"), "\n").alias("recalled")
+    in_block = Window.partitionBy("session_id", "block")
+    earlier_blocks = Window.partitionBy("session_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before_block = F.sort_array(F.flatten(F.collect_list("newest").over(earlier_blocks)), asc=False)
+    carried = (
+        timeline.where(F.col("block") > 0)
+        .withColumn("age", F.row_number().over(in_block.orderBy(F.desc("episode_id"))))
+        .where(F.col("age") <= RECENT_EVENTS)
+        .groupBy("session_id", "block")
+        .agg(F.collect_list("event").alias("newest"))
+        .select("session_id", "block", F.slice(before_block, 1, RECENT_EVENTS).alias("before_block"))
+    )
+
+    # Each running maximum hands the event that it does not keep on to the next. All of them share one sort.
+    earlier_rows = in_block.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    maxima = [f"newest_{age}" for age in range(RECENT_EVENTS)]
+    for maximum in maxima:
+        handed_on = F.when(F.col("event").isNotNull() & F.col(maximum).isNotNull(), F.least("event", maximum))
+        timeline = timeline.withColumn(maximum, F.max("event").over(earlier_rows)).withColumn("event", handed_on)
+    seen = F.concat(F.array(*maxima), F.coalesce("before_block", F.array()))
+    newest = F.slice(F.sort_array(seen, asc=False), 1, RECENT_EVENTS)
+
+    with_memories = F.replace(F.lit(template), F.lit(MEMORY_SLOT), "semantic_block")
+    return (
+        timeline.where(F.col("request_id").isNotNull())
+        .join(F.broadcast(carried), ["session_id", "block"], "left")
+        .select("request_id", F.array_join(F.reverse(newest)["line"], "\n").alias("trace"))
+        .join(recalled, "request_id", "left")
+        .select(
+            "request_id",
+            F.when(F.col("recalled") != "", F.col("recalled")).otherwise(NOTHING).alias("semantic_block"),
+            F.when(F.col("trace") != "", F.col("trace")).otherwise(NOTHING).alias("episodic_trace"),
+        )
+        .withColumn("context", F.replace(with_memories, F.lit(TRACE_SLOT), "episodic_trace"))
+    )
+
+
+def chat_memory_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild the store ``memories`` as if every question had first recalled and then been saved, in turn.
+
+    Returns what each question recalled and whether it was saved. What is saved does not depend on
+    what is recalled, so nothing has to be replayed step by step.
+    """
+    store = f"{output or new_folder(spark, 'memories')}/memories"
+    candidates = memory_candidates(spark.read.parquet(f"{data_dir}/chat_requests.parquet"))
+    candidates = candidates.withColumnRenamed("request_id", "id").drop("logged_ts")
+
+    turn = F.row_number().over(Window.partitionBy(IDENTITY).orderBy("ts", "id"))
+    candidates.withColumn("turn", turn).where(F.col("turn") == 1).drop("turn").write.mode("overwrite").parquet(store)
+    saved = spark.read.schema(MEMORIES).parquet(store)
+
+    point = [
+        "id",
+        F.col("session_id").alias("scope"),
+        F.col("embedding").alias("vector"),
+        F.col("ts").alias("time"),
+        F.col("id").alias("tie"),
+    ]
+    questions = candidates.where(F.col("embedding").isNotNull()).select(*point).dropDuplicates(["id"])
+    memories = saved.where(F.col("embedding").isNotNull()).select(*point)
+    recalled = (
+        nearest_neighbours(questions, memories, TOP_K, radius=1 - MIN_SCORE)
+        .groupBy(F.col("query_id").alias("id"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "item_id")))["item_id"].alias("recalled"))
     )
-    block = F.when(F.col("recalled") != "", F.col("recalled")).otherwise(NOTHING)
-    context = F.replace(F.replace(F.lit(template), F.lit(MEMORY_SLOT), block), F.lit(TRACE_SLOT), "episodic_trace")
-    return traces_before(requests, episodes).join(recalled, "request_id", "left").select(
-        "request_id", block.alias("semantic_block"), "episodic_trace", context.alias("context")
+    return (
+        candidates.select("id", "session_id")
+        .dropDuplicates(["id"])
+        .join(recalled, "id", "left")
+        .join(saved.select("id", F.lit(True).alias("saved")), "id", "left")
+        .select(
+            F.col("id").alias("request_id"),
+            "session_id",
+            F.coalesce("recalled", F.array()).alias("recalled"),
+            F.col("saved").isNotNull().alias("saved"),
+        )
     )
 
 
-def replay_recalls(offered: DataFrame, saved: DataFrame, k: int = TOP_K, min_score: float = MIN_SCORE) -> DataFrame:
-    """Per candidate: whether it is among the ``saved`` ones, and which earlier ones of those it recalls.
+def memory_index_lists(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, lists: int = INDEX_LISTS
+) -> DataFrame:
+    """Cluster the memories by direction, and store the ``centres``, and the ``lists`` with one partition each.
 
-    What is saved does not depend on what is recalled, so the loop needs no step-by-step replay.
+    This is spherical k-means. Every pass sums the members of each list inside the tasks, so only
+    the centres, and at the start a fixed number of candidates for them, ever leave the executors.
     """
-    timing = {"time": epoch_micros(F.col("ts")), "tie": F.col("request_id")}
-    found = VectorSearch(k, radius=1 - min_score).nearest(
-        _questions(offered, **timing), _points(saved, "request_id", **timing)
+    output = output or new_folder(spark, "memory-index")
+    has_direction = (F.array_max("embedding") != 0) | (F.array_min("embedding") != 0)
+    memories = spark.read.schema(MEMORIES).parquet(f"{data_dir}/memories.parquet").where(has_direction)
+    vectors = memories.select("embedding")
+
+    # Thinning by hash first keeps every task from sending its own full set of candidates.
+    wanted, digest = lists * CANDIDATES_PER_LIST, F.xxhash64("embedding")
+    distinct = vectors.agg(F.approx_count_distinct(digest)).first()[0]
+    centres = np.empty((0, 0))
+    if distinct:
+        thinned = vectors.where(F.pmod(digest, F.lit(distinct)) < 2 * wanted)
+        drawn = thinned.distinct().orderBy(digest).limit(wanted).toArrow()["embedding"].combine_chunks()
+        seeds = seed_centres(as_matrix(drawn, unit_length=True), lists)
+        centres = _directions(seeds, otherwise=np.eye(1, seeds.shape[1]))
+
+    def sum_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One row per list: the sum of its members' directions, and last their number.
+        sums = np.zeros((len(centres), centres.shape[1] + 1))
+        for batch in filter(len, batches):
+            points = as_matrix(batch["embedding"], unit_length=True)
+            np.add.at(sums, (points @ centres.T).argmax(axis=1), np.column_stack([points, np.ones(len(points))]))
+        slots = np.flatnonzero(sums)
+        yield pa.record_batch({"slot": slots, "total": sums.flat[slots]})
+
+    while len(centres):
+        partial_sums = vectors.mapInArrow(sum_members, "slot bigint, total double")
+        summed = partial_sums.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
+        totals = np.zeros((len(centres), centres.shape[1] + 1))
+        totals.flat[summed["slot"].to_numpy()] = summed["total"].to_numpy()
+        moved = _directions(totals[:, :-1], otherwise=centres)
+        if (totals[:, :-1] * (moved - centres)).sum() <= SETTLED_COSINE_GAIN * totals[:, -1].sum():
+            break
+        centres = moved
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cosines = as_matrix(batch["embedding"], unit_length=True) @ centres.T
+            nearest = pa.array(cosines.argmax(axis=1), pa.int32())
+            yield batch.append_column("cosine", pa.array(cosines.max(axis=1))).append_column("list_no", nearest)
+
+    centre_rows = spark.createDataFrame(list(enumerate(centres.tolist())), "list_no int, centre array<double>")
+    centre_rows.repartition(1).write.mode("overwrite").parquet(f"{output}/centres")
+    assigned = memories.mapInArrow(assign, f"{MEMORIES}, cosine double, list_no int")
+    assigned.hint("rebalance", "list_no").write.mode("overwrite").partitionBy("list_no").parquet(f"{output}/lists")
+    return (
+        spark.read.schema(assigned.schema)
+        .parquet(f"{output}/lists")
+        .join(F.broadcast(spark.read.schema(centre_rows.schema).parquet(f"{output}/centres")), "list_no")
+        .select("id", "list_no", "centre", "cosine")
     )
-    recalled = _named(found).groupBy("request_id").agg(_in_order("memory_id").alias("recalled"))
+
+
+def _directions(rows: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1, with ``otherwise`` in place of those that have no length."""
+    lengths = np.linalg.norm(rows, axis=1, keepdims=True)
+    return np.where(lengths > 0, rows / np.where(lengths > 0, lengths, 1), otherwise)
+
+
+def upsert_statements(table: str, staging: str) -> tuple[str, str, str]:
+    """The PostgreSQL statements that prepare a load into ``staging``, apply it to ``table`` and tidy up."""
+    if not table.isidentifier():
+        raise ValueError(f"{table!r} cannot be used as a table name")
+    columns = (
+        "id BIGINT NOT NULL, session_id TEXT NOT NULL, user_id TEXT NOT NULL, message TEXT NOT NULL, "
+        "embedding REAL[], ts TIMESTAMP"
+    )
+    updates = ", ".join(f"{name} = excluded.{name}" for name in (*IDENTITY, "embedding", "ts"))
     return (
-        offered.select("request_id", "session_id")
-        .distinct()
-        .join(recalled, "request_id", "left")
-        .join(saved.select("request_id", F.lit(True).alias("saved")), "request_id", "left")
-        .withColumn("recalled", F.coalesce("recalled", F.array()))
-        .fillna(False, ["saved"])
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}, PRIMARY KEY (id)); CREATE TABLE {staging} ({columns})",
+        f"INSERT INTO {table} SELECT DISTINCT ON (id) * FROM {staging} ON CONFLICT (id) DO UPDATE SET {updates}",
+        f"DROP TABLE {staging}",
     )
+
+
+def sync_memories(spark: SparkSession, memories: DataFrame, output: str, *, table: str = "memories") -> DataFrame:
+    """Upsert memories by id into the PostgreSQL database that the environment names, and read the table back.
+
+    Executors fill a staging table, and one statement then applies it, so readers see all of a load
+    or none of it, and rows that a repeated task wrote twice count once. Without a database, a
+    versioned table under ``output`` takes its place.
+    """
+    required = [F.coalesce(name, F.raise_error(f"a memory has no {name}")).alias(name) for name in ("id", *IDENTITY)]
+    rows = memories.select(*required, "embedding", "ts")
+
+    url = os.environ.get(URL_VARIABLE)
+    if not url:
+        path, bucket = f"{output}/{table}", F.pmod(F.floor(F.col("id") / IDS_PER_BUCKET), F.lit(BUCKETS))
+        touched = rows.agg(F.collect_set(bucket)).first()[0]
+        stored = spark.read.schema(MEMORIES).parquet(*current_folders(spark, path, touched))
+        merged = stored.join(rows, "id", "left_anti").unionByName(rows).withColumn("bucket", bucket)
+        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(next_version(spark, path))
+        return spark.read.schema(MEMORIES).parquet(*current_folders(spark, path))
+
+    login = {"user": os.environ.get(USER_VARIABLE, ""), "password": os.environ.get(PASSWORD_VARIABLE, "")}
+    staging = f"load_{uuid.uuid4().hex}"
+    prepare, apply, tidy_up = upsert_statements(table, staging)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url, login["user"], login["password"])) as connection:
+        connection.createStatement().execute(prepare)
+        try:
+            rows.write.option("numPartitions", CONNECTIONS).jdbc(url, staging, mode="append", properties=login)
+            connection.createStatement().execute(apply)
+        finally:
+            connection.createStatement().execute(tidy_up)
+
+    id_range = f"(SELECT coalesce(min(id), 0) AS low, coalesce(max(id), 0) AS high FROM {table}) AS id_range"
+    low, high = spark.read.jdbc(url, id_range, properties=login).first()
+    reader = spark.read.option("preferTimestampNTZ", True)
+    return reader.jdbc(url, table, "id", low, high, CONNECTIONS, properties=login)
+
+
+def memory_database_sync(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, first_load_before: str = "2025-06-01"
+) -> DataFrame:
+    """Fill the relational copy of the store with the earlier memories, then bring it up to date with all of them."""
+    output = output or new_folder(spark, "database")
+    memories = spark.read.parquet(f"{data_dir}/memories.parquet")
+    sync_memories(spark, memories.where(F.col("ts") < F.lit(first_load_before).cast("timestamp_ntz")), output)
+    return sync_memories(spark, memories, output)

@@ -1,108 +1,211 @@
-"""Fields of captured web pages.
+"""Reading text, links, products and terms off captured web pages.
 
-Markup is taken apart by regular expressions in the JVM. They never backtrack
-into a tag, and take the rest of the page for whatever is left open, so their
-time is linear also on broken pages. Only character references are decoded in Python.
+Markup is taken apart by regular expressions in the JVM. They never backtrack into a tag, and take
+the rest of the page for whatever is left open, so their time is linear also on broken pages. Only
+character references are decoded in Python. Extraction is by rule: it finds what a page states in
+the usual words, and nothing else.
 """
 
-from __future__ import annotations
-
 import html
 import re
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.functions.text import squeeze
+from tallyglass.functions.text import WHITE_SPACE
+from tallyglass.operators.merchants import DIGITS, NO_POLICY
 from tallyglass.plans.skew import spread
 
-_NAME_END = r"(?![^\s/>])"
-_ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-_TAG_END = rf"(?:{_ATTRIBUTE})*+[\s/]*+(?:>|\z)"
-_TAG = rf"<(?:/?[a-z][^\s/>]*+{_TAG_END}|[!?/][^>]*+(?:>|\z))"
-_COMMENT = r"<!(?=--).*?(?:-->|\z)"
-_CODE = rf"<(script|style){_NAME_END}.*?(?:</\2{_NAME_END}[^>]*+>?|\z)"
-_HEAD_END = rf"(?:</head|<body){_NAME_END}"
-_TITLE = rf"<title{_NAME_END}{_TAG_END}(.*?)(?:</title{_NAME_END}[^>]*+>?|(?={_HEAD_END})|\z)"
+NAME_END = r"(?![^\s/>])"
+ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+TAG_END = rf"(?:{ATTRIBUTE})*+[\s/]*+(?:>|\z)"
+TAG = rf"<(?:/?[a-z][^\s/>]*+{TAG_END}|[!?/][^>]*+(?:>|\z))"
+BLOCK_TAG = r"(?i)(?=</?(?:p|div|li|tr|br|h[1-6]|ul|ol|table|section|article|footer|nav)\b)"
+
+# Everything up to the next comment, script or style as group 1, and then that invisible part.
+COMMENT = r"<!(?=--).*?(?:-->|\z)"
+CODE = rf"<(script|style){NAME_END}.*?(?:</\2{NAME_END}[^>]*+>?|\z)"
+INVISIBLE = rf"(?is)\G((?:[^<]++|(?!<!--|<(?:script|style){NAME_END})(?:{TAG}|<))*+)(?:{COMMENT}|{CODE})"
+
+HEAD_END = rf"(?:</head|<body){NAME_END}"
+TITLE = rf"<title{NAME_END}{TAG_END}(.*?)(?:</title{NAME_END}[^>]*+>?|(?={HEAD_END})|\z)"
 # Without an end tag or a body, the head ends with its metadata.
-_METADATA = rf"(?:\s++|{_TITLE}|<(?:meta|link|base|head){_NAME_END}{_TAG_END})*+"
-_HEAD = rf"\A(.*?)<head{_NAME_END}{_TAG_END}(?:.*?(?={_HEAD_END})|{_METADATA})"
-_HREF = r"[\s/]*+href\s*+=\s*+"
-_LINK = rf"""<a{_NAME_END}(?:(?!{_HREF}){_ATTRIBUTE})*+{_HREF}("[^"]*+"|'[^']*+'|[^\s>]++){_TAG_END}"""
+METADATA = rf"(?:\s++|{TITLE}|<(?:meta|link|base|head){NAME_END}{TAG_END})*+"
+HEAD = rf"(?is)\A(.*?)<head{NAME_END}{TAG_END}(?:.*?(?={HEAD_END})|{METADATA})"
+
+HREF = r"[\s/]*+href\s*+=\s*+"
+LINK = rf"""<a{NAME_END}(?:(?!{HREF}){ATTRIBUTE})*+{HREF}("[^"]*+"|'[^']*+'|[^\s>]++){TAG_END}"""
+MARKDOWN_LINK = r"https?://[^\s)>\]]+|(?<=\]\()[^\s)]+"
+HOST = r"\A\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?\[?((?<=\[)[^\]/?#]*|[^:/?#]*)"
 # The second branch skips a run that is no address, which would else be retried from each of its letters.
-_EMAIL = r"([A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,})|[A-Za-z0-9._%+-]++"
+EMAIL = r"([A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,})|[A-Za-z0-9._%+-]++"
+
+FULL_PROMPT = "List the products, the refund policy, the ways to pay and the contacts."
+# The words by which a prompt asks for each part. A prompt with none of them gets all parts.
+PROMPT_WORDS = {
+    "products": "product|goods|item|price|sell|sold|offer|range",
+    "policy": "refund|return|policy|terms",
+    "payment": "pay|terms",
+    "contacts": "contact|social|reach|mail",
+}
+CURRENCY_SIGNS = {"$": "USD", "€": "EUR", "£": "GBP", "₹": "INR", "¥": "JPY"}
+CURRENCY_CODES = (*CURRENCY_SIGNS.values(), "AUD", "BRL", "CAD", "CHF", "MXN", "SGD")
+CURRENCY = rf"[{''.join(CURRENCY_SIGNS)}]|\b(?:{'|'.join(CURRENCY_CODES)})"
+OFFER = rf"\A(.*?)(?:\b(?i:only|just|now|for|from|at) )?({CURRENCY}) ?({DIGITS})"
+NOT_A_PRODUCT = r"(?i)\A(?:save|shipping|postage|delivery|total|subtotal|original price)\b|\b(?:over|above|under)\z"
+POLICY = r"(?i)\b(?:refund|returns?\b|exchange|repay|money.back|sales are final|send it back)"
+DENIAL = r"(?i)\b(?:no|not|never|except)\b[^.;\n]*"
+PAYMENT_MODES = (
+    "American Express",
+    "Apple Pay",
+    "bank transfer",
+    "Bitcoin",
+    "cash on delivery",
+    "credit card",
+    "crypto",
+    "debit card",
+    "gift card",
+    "Google Pay",
+    "Mastercard",
+    "PayPal",
+    "UPI",
+    "Visa",
+    "wire transfer",
+)
 
 
 @F.arrow_udf(T.StringType())
-def _decode(texts: pa.Array) -> pa.Array:
+def decode_text(texts: pa.Array) -> pa.Array:
     return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
 
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
-def _decode_links(lists: pa.Array) -> pa.Array:
+def decode_links(lists: pa.Array) -> pa.Array:
     def decode(link: str) -> str:
         # As in a browser, a parameter such as "&region=" is not the start of "&reg".
         return html.unescape(re.sub(r"&(?=\w+=)", "&amp;", link))
 
-    return pa.array([list(map(decode, found or ())) for found in lists.to_pylist()], pa.list_(pa.string()))
+    return pa.array([list(map(decode, links or ())) for links in lists.to_pylist()], pa.list_(pa.string()))
 
 
-def _captures(text: Column, pattern: str) -> Column:
-    """The first group of every match in which it took part."""
-    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
+def squeezed(text: Column) -> Column:
+    """The text with single spaces between its words and none around them; null when it has no words."""
+    stripped = F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(stripped != "", F.regexp_replace(stripped, r"\p{IsWhite_Space}+", " "))
 
 
-def _sorted_set(texts: Column) -> Column:
-    return F.sort_array(F.array_distinct(F.coalesce(texts, F.array())))
-
+def links_in(markup: Column) -> Column:
+    """The distinct link targets, decoded but not resolved, sorted."""
+    written = F.array_remove(F.regexp_extract_all(markup, F.lit(f"(?i)[^<]++|{LINK}|{TAG}"), 1), "")
+    unquoted = F.transform(written, lambda value: F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2"))
+    return F.sort_array(F.array_distinct(decode_links(unquoted)))
 
-def markup(page: Column) -> Column:
-    """The page with a space in place of each comment, script and style."""
-    ordinary = rf"(?:[^<]++|(?!<!--|<(?:script|style){_NAME_END})(?:{_TAG}|<))*+"
-    return F.regexp_replace(page, rf"(?is)\G({ordinary})(?:{_COMMENT}|{_CODE})", "$1 ")
 
+def emails_in(text: Column) -> Column:
+    """The distinct e-mail addresses in plain text, lower-cased and sorted."""
+    found = F.array_remove(F.regexp_extract_all(text, F.lit(EMAIL), 1), "")
+    lowered = F.when(text.contains("@"), F.transform(found, lambda address: F.lower(address))).otherwise(F.array())
+    return F.sort_array(F.array_distinct(lowered))
 
-def _text(fragment: Column) -> Column:
-    return _decode(F.regexp_replace(fragment, f"(?i){_TAG}", " "))
 
+def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the host, title, visible text, links and e-mail addresses of each captured page."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
 
-def body_text(page_markup: Column) -> Column:
-    """The decoded text outside the head, white space as it comes."""
-    return _text(F.regexp_replace(page_markup, f"(?is){_HEAD}", "$1 "))
+    title = F.regexp_extract("markup", f"(?is){TITLE}", 1)
+    body = F.regexp_replace("markup", HEAD, "$1 ")
+    return (
+        spread(pages.select("page_id", "url", "html"))
+        .withColumn("markup", F.regexp_replace("html", INVISIBLE, "$1 "))
+        .select(
+            "page_id",
+            F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host"),
+            squeezed(decode_text(F.regexp_replace(title, f"(?i){TAG}", " "))).alias("title"),
+            squeezed(decode_text(F.regexp_replace(body, f"(?i){TAG}", " "))).alias("visible_text"),
+            links_in(F.col("markup")).alias("links"),
+        )
+        .withColumn("emails", emails_in(F.col("visible_text")))
+    )
 
 
-def links(page_markup: Column) -> Column:
-    """The distinct link targets, decoded but not resolved, sorted."""
-    written = _captures(page_markup, f"(?i)[^<]++|{_LINK}|{_TAG}")
-    unquoted = F.transform(written, lambda value: F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2"))
-    return _sorted_set(_decode_links(unquoted))
+def extract_shop_facts(pages: DataFrame) -> DataFrame:
+    """Replace each page's ``prompt``, plain ``text`` and ``links`` by what the prompt asks for; the rest is null."""
+    asks = {part: F.col("prompt").rlike(rf"(?i)\b(?:{words})").eqNullSafe(True) for part, words in PROMPT_WORDS.items()}
+    wanted = {part: asked | ~F.greatest(*asks.values()) for part, asked in asks.items()}
 
+    def read_offer(sentence: Column) -> Column:
+        name, currency, digits = (F.regexp_extract(sentence, OFFER, group) for group in (1, 2, 3))
+        codes = F.map_from_arrays(F.lit(list(CURRENCY_SIGNS)), F.lit(list(CURRENCY_SIGNS.values())))
+        amount = F.translate(digits, ",", "").try_cast("decimal(18,2)")
+        return F.struct(
+            F.btrim(name, F.lit(WHITE_SPACE + "-–—:>|(•")).alias("name"),
+            F.concat_ws(" ", F.coalesce(codes[currency], currency), amount).alias("price"),
+        )
 
-def emails(text: Column) -> Column:
-    """The distinct e-mail addresses in plain text, lower-cased and sorted."""
-    return _sorted_set(F.when(text.contains("@"), F.transform(_captures(text, _EMAIL), lambda found: F.lower(found))))
+    priced = F.filter("sentences", lambda sentence: sentence.rlike(rf"(?:{CURRENCY})\s*[0-9]"))
+    offers = F.transform(F.transform(priced, squeezed), read_offer)
+    products = F.filter(offers, lambda offer: (offer["name"] != "") & ~offer["name"].rlike(NOT_A_PRODUCT))
 
+    policy = squeezed(F.array_join(F.filter("sentences", lambda sentence: sentence.rlike(POLICY)), " "))
 
-def host(url: Column) -> Column:
-    """The lower-cased host of a URL, without user or port; null when it has none."""
-    pattern = r"\A\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?\[?((?<=\[)[^\]/?#]*|[^:/?#]*)"
-    return F.nullif(F.lower(F.regexp_extract(url, pattern, 1)), F.lit(""))
+    # A way to pay does not count after a denial such as "no".
+    mode_pattern = rf"{DENIAL}|\b({'|'.join(map(re.escape, PAYMENT_MODES))})(?:s|currency)?\b"
+    spellings = F.map_from_arrays(F.lit([mode.lower() for mode in PAYMENT_MODES]), F.lit(list(PAYMENT_MODES)))
+    named_modes = F.array_remove(F.regexp_extract_all("text", F.lit(mode_pattern), 1), "")
+    modes = F.array_distinct(F.transform(named_modes, lambda mode: spellings[F.lower(mode)]))
 
+    def first_link(pattern: str) -> Column:
+        return F.get(F.filter("links", lambda link: link.rlike(f"(?i){pattern}")), 0)
 
-def page_fields(pages: DataFrame) -> DataFrame:
-    """Per page: its host, title, visible text, links and e-mail addresses."""
-    cleaned = F.col("markup")
+    contact = F.coalesce(first_link("contact|^mailto:"), F.concat(F.lit("mailto:"), F.get(emails_in(F.col("text")), 0)))
     return (
+        pages.fillna("", ["text"])
+        .withColumn("sentences", F.split("text", r"\n|(?<=[.!?]) "))
+        .withColumn("products", F.when(wanted["products"], F.array_distinct(products)))
+        .select(
+            *pages.drop("prompt", "text", "links").columns,
+            F.col("products.name").alias("product_names"),
+            F.col("products.price").alias("product_prices"),
+            F.when(wanted["policy"], F.coalesce(policy, F.lit(NO_POLICY))).alias("refund_policy"),
+            F.when(wanted["payment"], modes).alias("payment_modes"),
+            F.when(wanted["contacts"], contact).alias("contact_page"),
+            F.when(wanted["contacts"], first_link(r"//(?:\w+\.)?facebook\.com/")).alias("facebook"),
+            F.when(wanted["contacts"], first_link(r"//(?:\w+\.)?instagram\.com/")).alias("instagram"),
+        )
+    )
+
+
+def page_product_extraction(spark: SparkSession, data_dir: str, *, prompt: str = FULL_PROMPT) -> DataFrame:
+    """Extract the products, refund policy, ways to pay and contacts of each captured HTML page, as a prompt asks."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+
+    # Each block of the page becomes one line of text.
+    body = F.regexp_replace(F.regexp_replace("markup", BLOCK_TAG, "\n"), HEAD, "$1 ")
+    texts = (
         spread(pages.select("page_id", "url", "html"))
-        .withColumn("markup", markup(F.col("html")))
+        .withColumn("markup", F.translate(F.regexp_replace("html", INVISIBLE, "$1 "), "\r\n", "  "))
         .select(
             "page_id",
-            host(F.col("url")).alias("host"),
-            squeeze(_text(F.regexp_extract(cleaned, f"(?is){_TITLE}", 1))).alias("title"),
-            squeeze(body_text(cleaned)).alias("visible_text"),
-            links(cleaned).alias("links"),
+            "url",
+            F.lit(prompt).alias("prompt"),
+            decode_text(F.regexp_replace(body, f"(?i){TAG}", " ")).alias("text"),
+            links_in(F.col("markup")).alias("links"),
         )
-        .withColumn("emails", emails(F.col("visible_text")))
     )
+    return extract_shop_facts(texts)
+
+
+def shop_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each crawl's own prompt from the shop's home page, which the crawler stores as Markdown."""
+    scrapes = spark.read.parquet(f"{data_dir}/scrapes.parquet").where(F.col("page_text").isNotNull())
+    texts = spread(scrapes.select("request_id", "website_url", "user_prompt", "page_text")).select(
+        "request_id",
+        "website_url",
+        F.col("user_prompt").alias("prompt"),
+        F.translate("page_text", "*#`", "").alias("text"),
+        F.regexp_extract_all("page_text", F.lit(MARKDOWN_LINK), 0).alias("links"),
+    )
+    # Copies are dropped last, when the pages have shrunk to their facts.
+    return extract_shop_facts(texts).distinct()

@@ -1,235 +1,470 @@
-"""Comparing a table with its migrated copy.
+"""Comparing a table with its migrated copy, and cleaning up the copy.
 
-Metrics are defined over the pairs of rows that share a key, so a key with m
-source and n target rows counts m * n times. Those pairs are counted and never
-built: one heavily repeated key would otherwise square the work.
+Metrics are defined over the pairs of rows that share a key, so a key with m source and n target
+rows counts m * n times. Those pairs are counted and never built: one heavily repeated key would
+otherwise square the work. Results are split by market, which is US or INTL by the source row.
 """
 
-from __future__ import annotations
+import math
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
-from collections.abc import Collection, Iterator, Sequence
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.functions.columns import column, is_floating, is_integer_or_floating, quoted, wide_array
-from tallyglass.operators.schema_match import ComparedColumn, comparable_fields
-from tallyglass.plans.cells import by_column_no, cells, number_cells
-from tallyglass.plans.ordered import GroupOrder, GroupSum, RunningSum
-from tallyglass.plans.scratch import materialize
-from tallyglass.plans.skew import HotKeys, salted_join
-from tallyglass.sources.tables import small_table
-
-METRIC_COLUMNS = (
-    "variable", "data_type", "segment", "tot_cnt", "src_count", "trg_count",
-    "src_zero_count", "trg_zero_count", "src_mean", "trg_mean",
-)
-
-
-def market(code: str = "cust_mkt_cd", home: str = "US", other: str = "INTL") -> Column:
-    """The segment of a source row: the home market when its code is exactly that, else the other."""
-    return F.when(column(code) == home, home).otherwise(other)
+from tallyglass.functions.text import WHITE_SPACE, quoted
+from tallyglass.plans.skew import hot_key_salts, running_totals
+from tallyglass.sources.schemas import CUSTOMER_IDS
+from tallyglass.sources.storage import check_replaceable, ensure_checkpoint_dir, folder_name, new_folder
+
+CUSTOMER_KEY = "cust_xref_id"
+MARKET_CODE = "cust_mkt_cd"
+HOME_MARKET, OTHER_MARKET = "US", "INTL"
+
+# The types that get zero counts and means. Decimals are compared only by how well they are filled.
+MEASURED_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
+# Parts of a name that mark a column as numeric where types are not consulted.
+NUMERIC_NAME_PARTS = ("amt", "cnt", "id", "score", "val")
+
+# The columns that the migrated copy holds as raw text, and what they should be.
+RAW_TEXT_TYPES = {
+    "employer_name": "string",
+    "income_amt": "decimal(12,2)",
+    "dependents_cnt": "int",
+    "opened_dt": "date",
+    "is_homeowner": "boolean",
+}
+# How each kind of value must be written. Spark's casts alone would also accept 1e3, 2021 or yes.
+SPELLINGS = {
+    T.IntegralType: r"-?[0-9]+",
+    T.FractionalType: r"-?[0-9]+(\.[0-9]+)?",
+    T.DateType: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    T.TimestampNTZType: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?",
+    T.BooleanType: r"(?i:true|false)",
+    T.StringType: r"(?s).*",
+}
+
+
+def comparable_columns(src: DataFrame, trg: DataFrame, exclude: Collection[str] = ()) -> dict[str, str]:
+    """The columns that both tables have under the same name and type, with that type; there must be one."""
+    in_target = set(trg.dtypes)
+    columns = {name: kind for name, kind in src.dtypes if (name, kind) in in_target and name not in exclude}
+    if not columns:
+        raise ValueError("nothing to compare: the tables share no column of equal name and type")
+    return columns
+
+
+def class_by_name(name: str) -> str:
+    return "NUMERIC" if any(part in name.lower() for part in NUMERIC_NAME_PARTS) else "CATEGORICAL"
 
 
 def compare_columns(
-    src: DataFrame, trg: DataFrame, columns: Sequence[ComparedColumn], src_key: str, trg_key: str, segment: Column
+    src: DataFrame, trg: DataFrame, src_key: str, trg_key: str, market_code: str = MARKET_CODE, by_name: bool = False
 ) -> DataFrame:
-    """Per column and segment: pairs, filled values, zeros and means on both sides.
+    """Per shared column and market: the pairs, and each side's filled values, zeros and mean.
 
-    Each row is weighted by its number of partners, so the wide tables are only ever joined to
-    narrow key counts, and all columns are measured in one pass.
+    Columns are matched and classed by their type, or with ``by_name`` by their name alone. Each row
+    is weighted by its number of partners, so the wide tables are only joined to narrow key counts,
+    and all columns are measured in one pass.
     """
-    src_rows = src.select(
-        column(src_key).alias("key"), segment.alias("segment"), _readings([(c.name, c.measure_src) for c in columns])
-    ).where("key IS NOT NULL")
-    trg_rows = trg.select(
-        column(trg_key).alias("key"), _readings([(c.name, c.measure_trg) for c in columns])
-    ).where("key IS NOT NULL")
-    hot, partners = _hot_on_either_side(src_rows, trg_rows), F.count("*").alias("partners")
-    weighted_src = salted_join(src_rows, trg_rows.groupBy("key").agg(partners), ["key"], hot=hot)
-    weighted_trg = salted_join(trg_rows, src_rows.groupBy("key", "segment").agg(partners), ["key"], hot=hot)
-    weighted = weighted_src.withColumn("in_src", F.lit(True)).unionByName(
-        weighted_trg.withColumn("in_src", F.lit(False))
+    if by_name:
+        in_target = set(trg.columns)
+        columns = {name: class_by_name(name) for name in src.columns if name in in_target}
+        if not columns:
+            raise ValueError("nothing to compare: the tables share no column name")
+    else:
+        columns = comparable_columns(src, trg)
+    numeric = [name for name, kind in columns.items() if kind in ("NUMERIC", *MEASURED_TYPES)]
+
+    # A row becomes an array of doubles. Of an unmeasured column only its presence is kept, so no text is shuffled.
+    measured, readings = {}, {}
+    for side, table in (("src", src), ("trg", trg)):
+        numbers = {field.name for field in table.schema if isinstance(field.dataType, T.NumericType)}
+        measured[side] = [name for name in numeric if name in numbers]
+        cells = [
+            F.col(quoted(name)).cast("double") if name in measured[side] else F.when(F.isnotnull(quoted(name)), 1.0)
+            for name in columns
+        ]
+        readings[side] = F.array(*cells).alias("readings")
+    segment = F.when(F.col(quoted(market_code)) == HOME_MARKET, HOME_MARKET).otherwise(OTHER_MARKET).alias("segment")
+    src_rows = src.select(F.col(quoted(src_key)).alias("key"), segment, readings["src"]).where(F.isnotnull("key"))
+    trg_rows = trg.select(F.col(quoted(trg_key)).alias("key"), readings["trg"]).where(F.isnotnull("key"))
+
+    salt, every_salt = hot_key_salts(src_rows.select("key").union(trg_rows.select("key")), ["key"])
+    value, partners = F.col("value"), F.col("count")
+    filled = F.sum(F.when(value.isNotNull(), partners).otherwise(0))
+    totals = {}
+    for side, rows, partner_counts in (
+        ("src", src_rows, trg_rows.groupBy("key").count()),
+        ("trg", trg_rows, src_rows.groupBy("key", "segment").count()),
+    ):
+        is_measured = ~F.col("column_no").isin([no for no, name in enumerate(columns) if name not in measured[side]])
+        totals[side] = (
+            rows.withColumn("salt", salt)
+            .join(partner_counts.withColumn("salt", every_salt), ["key", "salt"])
+            .select("segment", partners, F.posexplode_outer("readings").alias("column_no", "value"))
+            .groupBy("segment", "column_no")
+            .agg(
+                F.sum(partners).alias("tot_cnt"),
+                filled.alias(f"{side}_count"),
+                F.when(is_measured, F.sum(F.when(value == 0, partners).otherwise(0))).alias(f"{side}_zero_count"),
+                F.when(is_measured, F.try_divide(F.sum(value * partners), filled)).alias(f"{side}_mean"),
+            )
+        )
+
+    both_sides = totals["src"].join(totals["trg"].drop("tot_cnt"), ["segment", "column_no"])
+    return both_sides.select(
+        F.get(F.lit(list(columns)), "column_no").alias("variable"),
+        F.get(F.lit(list(columns.values())), "column_no").alias("data_type"),
+        "segment",
+        "tot_cnt",
+        "src_count",
+        "trg_count",
+        "src_zero_count",
+        "trg_zero_count",
+        "src_mean",
+        "trg_mean",
     )
 
-    def on_both_sides(metric: str, only_measured: bool) -> Iterator[Column]:
-        for side, measured in (("src", [c.measure_src for c in columns]), ("trg", [c.measure_trg for c in columns])):
-            value = F.max(F.when(F.col("in_src") == (side == "src"), F.col(metric)))
-            yield (F.when(by_column_no(measured), value) if only_measured else value).alias(f"{side}_{metric}")
 
-    return (
-        _side_totals(weighted)
-        .groupBy("segment", "column_no")
-        .agg(
-            by_column_no([c.name for c in columns]).alias("variable"),
-            by_column_no([c.data_type for c in columns]).alias("data_type"),
-            F.max("pairs").alias("tot_cnt"),
-            *on_both_sides("count", only_measured=False),
-            *on_both_sides("zero_count", only_measured=True),
-            *on_both_sides("mean", only_measured=True),
-        )
-        .select(*METRIC_COLUMNS)
+def with_alerts(metrics: DataFrame) -> DataFrame:
+    """Add each metric's difference relative to its sum, null when that is 0. Only the count alert has a sign."""
+    src_count, trg_count = F.col("src_count"), F.col("trg_count")
+    src_zeros, trg_zeros = F.col("src_zero_count"), F.col("trg_zero_count")
+    src_mean, trg_mean = F.col("src_mean"), F.col("trg_mean")
+    return metrics.select(
+        "*",
+        F.try_divide(src_count - trg_count, src_count + trg_count).alias("count_alert"),
+        F.try_divide(F.abs(src_zeros - trg_zeros), src_zeros + trg_zeros).alias("zero_alert"),
+        F.try_divide(F.abs(src_mean - trg_mean), src_mean + trg_mean).alias("mean_alert"),
     )
 
 
-def _hot_on_either_side(src_rows: DataFrame, trg_rows: DataFrame) -> HotKeys:
-    return HotKeys.find(src_rows.select("key").union(trg_rows.select("key")), ["key"])
+def reconcile_tables(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    metrics_table: str,
+    report_table: str,
+    *,
+    key: str = CUSTOMER_KEY,
+    market_code: str = MARKET_CODE,
+) -> DataFrame:
+    """Compare any two tables, and replace a metrics table and a report table that adds the alerts.
 
+    A table is a Parquet path if it contains a slash, and else a name in the catalog. Both outputs
+    are rebuilt in full, so a rerun also repairs a run that stopped between the two.
+    """
+    src = spark.read.parquet(source) if "/" in source else spark.table(source)
+    trg = spark.read.parquet(target) if "/" in target else spark.table(target)
+
+    metrics = compare_columns(src, trg, key, key, market_code)
+    if "/" in metrics_table:
+        check_replaceable(spark, metrics_table)
+        metrics.write.mode("overwrite").parquet(metrics_table)
+        report = with_alerts(spark.read.schema(metrics.schema).parquet(metrics_table))
+    else:
+        metrics.write.mode("overwrite").saveAsTable(metrics_table)
+        report = with_alerts(spark.table(metrics_table))
+
+    if "/" in report_table:
+        check_replaceable(spark, report_table)
+        report.write.mode("overwrite").parquet(report_table)
+        return spark.read.schema(report.schema).parquet(report_table)
+    report.write.mode("overwrite").saveAsTable(report_table)
+    return spark.table(report_table)
+
+
+def reconcile_to_csv(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    folder: str,
+    report_name: str,
+    *,
+    key: str = CUSTOMER_KEY,
+    market_code: str = MARKET_CODE,
+) -> DataFrame:
+    """Compare any two tables, and replace a CSV report in which two counts of zero raise no alert."""
+    src = spark.read.parquet(source) if "/" in source else spark.table(source)
+    trg = spark.read.parquet(target) if "/" in target else spark.table(target)
+
+    no_values = F.col("src_count") + F.col("trg_count") == 0
+    no_zeros = F.col("src_zero_count") + F.col("trg_zero_count") == 0
+    report = (
+        with_alerts(compare_columns(src, trg, key, key, market_code))
+        .withColumn("count_alert", F.when(no_values, 0.0).otherwise(F.col("count_alert")))
+        .withColumn("zero_alert", F.when(no_zeros, 0.0).otherwise(F.col("zero_alert")))
+    )
 
-def _readings(columns: Sequence[tuple[str, bool]]) -> Column:
-    """A row as doubles. Of an unmeasured column only its presence is kept, so no text is shuffled."""
-    readings = [
-        f"CAST({quoted(name)} AS DOUBLE)" if measured else f"IF({quoted(name)} IS NULL, NULL, 1D)"
-        for name, measured in columns
-    ]
-    return wide_array(readings).alias("readings")
+    path = f"{folder}/{folder_name(report_name)}.csv"
+    check_replaceable(spark, path)
+    # The report has a row per column and market, so one file holds it at any table size.
+    one_file = report.repartition(1).sortWithinPartitions("variable", "segment")
+    one_file.write.mode("overwrite").csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    return spark.read.csv(path, report.schema, header=True, escape='"', multiLine=True)
+
+
+def reconcile_by_name(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    source_key: str,
+    target_key: str,
+    result_table: str,
+    *,
+    market_code: str = MARKET_CODE,
+) -> DataFrame:
+    """Compare all columns of equal name in any two tables, whatever their types, and recreate the result table.
 
+    The report's column list is published beside it, as the table ``<result_table>_columns``.
+    """
+    src = spark.read.parquet(source) if "/" in source else spark.table(source)
+    trg = spark.read.parquet(target) if "/" in target else spark.table(target)
 
-def _side_totals(weighted: DataFrame) -> DataFrame:
-    value, partners = F.col("value"), F.col("partners")
-    filled = F.sum(F.when(value.isNotNull(), partners).otherwise(0))
-    return (
-        weighted.select("in_src", "segment", "partners", F.posexplode_outer("readings").alias("column_no", "value"))
-        .groupBy("in_src", "segment", "column_no")
-        .agg(
-            F.sum(partners).alias("pairs"),
-            filled.alias("count"),
-            F.sum(F.when(value == 0, partners).otherwise(0)).alias("zero_count"),
-            F.try_divide(F.sum(value * partners), filled).alias("mean"),
-        )
+    metrics = compare_columns(src, trg, source_key, target_key, market_code, by_name=True)
+    column_list = spark.tvf.posexplode(F.lit(metrics.columns)).select(
+        (F.col("pos") + 1).alias("position"), F.col("col").alias("column_name")
     )
 
+    for rows, table in ((metrics, result_table), (column_list, f"{result_table.rstrip('/')}_columns")):
+        if "/" in result_table:
+            check_replaceable(spark, table)
+            rows.write.mode("overwrite").parquet(table)
+        else:
+            rows.write.mode("overwrite").saveAsTable(table)
+    return spark.read.parquet(result_table) if "/" in result_table else spark.table(result_table)
 
-def with_alerts(metrics: DataFrame, empty_counts_as_zero: bool = False) -> DataFrame:
-    """Add each metric's difference relative to its sum; only ``count_alert`` keeps the difference's sign.
 
-    A zero sum gives null. With ``empty_counts_as_zero``, two counts of zero give an alert of 0.
-    """
+def reconcile_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store counts, zeros, means and alert ratios of the customer table against its copy, per column and market."""
+    output = output or new_folder(spark, "reconcile")
+    source, target = f"{data_dir}/risk_customers.parquet", f"{data_dir}/bureau_customers.parquet"
+    return reconcile_tables(spark, source, target, f"{output}/metrics", f"{output}/report")
 
-    def alert(metric: str, signed: bool, empty_as_zero: bool) -> Column:
-        src, trg = F.col(f"src_{metric}"), F.col(f"trg_{metric}")
-        ratio = F.try_divide(src - trg if signed else F.abs(src - trg), src + trg)
-        return F.when(src + trg == 0, 0.0).otherwise(ratio) if empty_as_zero else ratio
 
-    return metrics.withColumns({
-        "count_alert": alert("count", signed=True, empty_as_zero=empty_counts_as_zero),
-        "zero_alert": alert("zero_count", signed=False, empty_as_zero=empty_counts_as_zero),
-        "mean_alert": alert("mean", signed=False, empty_as_zero=False),
-    })
+def reconcile_csv_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hand the customer tables' alert report over as CSV."""
+    source, target = f"{data_dir}/risk_customers.parquet", f"{data_dir}/bureau_customers.parquet"
+    return reconcile_to_csv(spark, source, target, output or new_folder(spark, "reconcile"), "customers")
 
 
-def unmatched_keys(src: DataFrame, trg: DataFrame, key: str) -> DataFrame:
-    """The keys that only one side has, with their row counts. Null keys match nothing."""
-    keys = src.select(column(key), F.lit(True).alias("_in_src")).union(trg.select(column(key), F.lit(False)))
-    counts = keys.groupBy(column(key)).agg(
-        F.count_if("_in_src").alias("src_only"), F.count_if(~F.col("_in_src")).alias("trg_only")
+def reconcile_by_column_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the metrics of all customer columns of equal name, with rows paired by their account reference."""
+    output = output or new_folder(spark, "reconcile")
+    source, target = f"{data_dir}/risk_customers.parquet", f"{data_dir}/bureau_customers.parquet"
+    return reconcile_by_name(spark, source, target, "account_ref", "bureau_ref", f"{output}/metrics")
+
+
+def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns of both customer tables side by side, and say which can be compared. No row is read."""
+    src = spark.read.parquet(f"{data_dir}/risk_customers.parquet")
+    trg = spark.read.parquet(f"{data_dir}/bureau_customers.parquet")
+    src_catalog = spark.createDataFrame(
+        [(name, position, kind) for position, (name, kind) in enumerate(src.dtypes, 1)],
+        "column_name string, src_position int, src_type string",
     )
-    return (
-        counts.where(column(key).isNull() | (F.least("src_only", "trg_only") == 0))
-        .unpivot(column(key), ["src_only", "trg_only"], "side", "row_count")
-        .where("row_count > 0")
-        .select("side", column(key), "row_count")
+    trg_catalog = spark.createDataFrame(
+        [(name, position, kind) for position, (name, kind) in enumerate(trg.dtypes, 1)],
+        "column_name string, trg_position int, trg_type string",
     )
 
+    src_type, trg_type = F.col("src_type"), F.col("trg_type")
+    status = (
+        F.when(src_type.isNull(), "missing_in_src")
+        .when(trg_type.isNull(), "missing_in_trg")
+        .when(src_type != trg_type, "type_differs")
+        .otherwise("comparable")
+    )
+    by_type = F.when(src_type.isin(*MEASURED_TYPES), "NUMERIC").otherwise("CATEGORICAL")
+    by_name = F.when(F.lower("column_name").rlike("|".join(NUMERIC_NAME_PARTS)), "NUMERIC").otherwise("CATEGORICAL")
+    return src_catalog.join(trg_catalog, "column_name", "full").select(
+        "column_name",
+        "src_position",
+        "trg_position",
+        "src_type",
+        "trg_type",
+        status.alias("status"),
+        F.when(src_type == trg_type, by_type).alias("class_by_type"),
+        by_name.alias("class_by_name"),
+    )
 
-def value_mismatches(src: DataFrame, trg: DataFrame, key: str, segment: Column) -> DataFrame:
-    """Per column and segment: the pairs whose value was lost, gained or changed, and the least such key.
 
-    Keys that the target holds once are compared row by row. For the others, equal pairs are
-    worked out from how often each value occurs on each side.
-    """
-    fields = comparable_fields(src, trg, exclude=[key])
-    src_rows = _numbered(src.withColumn("_segment", segment), key, fields, "src", "_segment AS segment")
-    trg_rows = _numbered(trg, key, fields, "trg")
-    repeated = materialize(trg_rows.groupBy("key").count().where("count > 1").select("key"))
-    hot = _hot_on_either_side(src_rows, trg_rows)
-    join_src, join_trg = (partial(salted_join, rows, on=["key"], hot=hot) for rows in (src_rows, trg_rows))
-
-    by_row = _mismatches_by_row(join_src(join_trg(repeated, how="left_anti")), fields)
-    repeated_src = join_src(repeated, how="left_semi")
-    by_value = _mismatches_by_value(repeated_src, join_trg(repeated_src.select("key", "segment").distinct()), fields)
-    differs = F.col("lost") + F.col("gained") + F.col("changed") > 0
-    counts = ("pairs", "lost", "gained", "changed")
+def unmatched_keys(spark: SparkSession, data_dir: str, *, key: str = CUSTOMER_KEY) -> DataFrame:
+    """List the customers that only one of the tables has, which a comparison of pairs hides. Null matches nothing."""
+    src = spark.read.parquet(f"{data_dir}/risk_customers.parquet").select(key, F.lit(True).alias("in_src"))
+    trg = spark.read.parquet(f"{data_dir}/bureau_customers.parquet").select(key, F.lit(False).alias("in_src"))
     return (
-        by_row.unionByName(by_value)
-        .groupBy("column_no", "segment")
-        .agg(*[F.sum(name).alias(name) for name in counts], F.min(F.when(differs, F.col("key"))).alias("example_key"))
-        .select(by_column_no([field.name for field in fields]).alias("variable"), "segment", *counts, "example_key")
+        src.unionByName(trg)
+        .groupBy(key)
+        .agg(F.count_if("in_src").alias("src_only"), F.count_if(~F.col("in_src")).alias("trg_only"))
+        .where(F.col(key).isNull() | (F.least("src_only", "trg_only") == 0))
+        .unpivot(key, ["src_only", "trg_only"], "side", "row_count")
+        .where(F.col("row_count") > 0)
+        .select("side", key, "row_count")
     )
 
 
-def _numbered(df: DataFrame, key: str, fields: Sequence[T.StructField], side: str, *more: str) -> DataFrame:
-    """The keyed rows with their columns named by side and number, such that equal values read alike as text."""
-
-    def canonical(field: T.StructField) -> str:
-        name = quoted(field.name)
-        if is_floating(field.dataType):
-            return f"{name} + 0D"
-        return f"to_json({name})" if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)) else name
-
-    values = [f"{canonical(field)} AS {side}{no}" for no, field in enumerate(fields)]
-    return df.selectExpr(f"{quoted(key)} AS key", *values, *more).where("key IS NOT NULL")
+def reconcile_value_mismatches(
+    spark: SparkSession, data_dir: str, *, key: str = CUSTOMER_KEY, market_code: str = MARKET_CODE
+) -> DataFrame:
+    """Count, per column and market, the pairs whose value was lost, gained or changed, and name the least such key.
 
+    Keys that the copy holds once are compared row by row. For the others, the equal pairs are
+    worked out from how often each value occurs on each side.
+    """
+    ensure_checkpoint_dir(spark)
+    src = spark.read.parquet(f"{data_dir}/risk_customers.parquet")
+    trg = spark.read.parquet(f"{data_dir}/bureau_customers.parquet")
+
+    # A row becomes one array per type, so that a few expressions cover any number of columns.
+    names_by_type = defaultdict(list)
+    for name, kind in comparable_columns(src, trg, exclude=[key]).items():
+        names_by_type[kind].append(name)
+    variables = [name for names in names_by_type.values() for name in names]
+    arrays = {}
+    for no, (kind, names) in enumerate(names_by_type.items()):
+        array = F.array(*map(quoted, names))
+        if kind in ("float", "double"):
+            # Adding zero turns -0.0 into 0.0, so that equal values also read alike as text.
+            array = F.transform(array, lambda number: number + 0.0)
+        elif kind.startswith(("array", "map", "struct")):
+            array = F.transform(array, lambda nested: F.to_json(nested))
+        arrays[f"type{no}"] = array.alias(f"type{no}")
+    segment = F.when(F.col(market_code) == HOME_MARKET, HOME_MARKET).otherwise(OTHER_MARKET).alias("segment")
+    packed = [F.col(key).alias("key"), F.struct(*arrays.values()).alias("row")]
+    src_rows = src.where(F.isnotnull(key)).select(*packed, segment)
+    trg_rows = trg.where(F.isnotnull(key)).select(*packed)
+
+    salt, every_salt = hot_key_salts(src_rows.select("key").union(trg_rows.select("key")), ["key"])
+    repeated = trg_rows.groupBy("key").count().where(F.col("count") > 1).checkpoint().withColumn("salt", every_salt)
+    src_rows, trg_rows = src_rows.withColumn("salt", salt), trg_rows.withColumn("salt", salt)
+
+    same, lost, gained, changed = range(4)
+
+    def outcome(before: Column, after: Column) -> Column:
+        return (
+            F.when(before.eqNullSafe(after), same)
+            .when(after.isNull(), lost)
+            .when(before.isNull(), gained)
+            .otherwise(changed)
+        )
 
-def _mismatches_by_row(pairs: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
-    outcomes = [
-        f"CASE WHEN src{no} <=> trg{no} THEN 0 WHEN trg{no} IS NULL THEN 1 "
-        f"WHEN src{no} IS NULL THEN 2 ELSE 3 END"
-        for no in range(len(fields))
-    ]
-    return cells(pairs, outcomes, keep=["key", "segment"]).select(
-        "key",
-        "segment",
-        "column_no",
-        F.lit(1).alias("pairs"),
-        *[
-            (F.col("value") == code).cast("long").alias(name)
-            for code, name in enumerate(("lost", "gained", "changed"), 1)
-        ],
+    single_trg = trg_rows.join(repeated, ["key", "salt"], "left_anti").select("key", F.col("row").alias("copy"))
+    outcomes = F.concat(*[F.zip_with(f"row.{array}", f"copy.{array}", outcome) for array in arrays])
+    by_row = (
+        src_rows.join(single_trg.withColumn("salt", every_salt), ["key", "salt"])
+        .select("key", "segment", outcomes.alias("outcomes"))
+        .select("key", "segment", F.posexplode_outer("outcomes").alias("column_no", "outcome"))
+        .select(
+            "key",
+            "segment",
+            "column_no",
+            F.lit(1).alias("pairs"),
+            (F.col("outcome") == lost).cast("long").alias("lost"),
+            (F.col("outcome") == gained).cast("long").alias("gained"),
+            (F.col("outcome") == changed).cast("long").alias("changed"),
+        )
     )
 
-
-def _mismatches_by_value(src_rows: DataFrame, trg_rows: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
-    rows = src_rows.withColumn("in_src", F.lit(True)).union(trg_rows.withColumn("in_src", F.lit(False)))
-    texts = cells(rows, [f"CAST(src{no} AS STRING)" for no in range(len(fields))], ["key", "segment", "in_src"])
-    per_value = texts.groupBy("key", "segment", "column_no", "value").agg(*_rows_per_side())
-
-    def total(rows: Column, filled: bool) -> Column:
-        return F.sum(F.when(F.col("value").isNotNull() == filled, rows).otherwise(0))
-
-    src, trg = F.col("src"), F.col("trg")
-    return per_value.groupBy("key", "segment", "column_no").agg(
-        (F.sum(src) * F.sum(trg)).alias("pairs"),
-        (total(src, True) * total(trg, False)).alias("lost"),
-        (total(src, False) * total(trg, True)).alias("gained"),
-        (total(src, True) * total(trg, True) - total(src * trg, True)).alias("changed"),
+    repeated_src = src_rows.join(repeated, ["key", "salt"], "left_semi")
+    markets = repeated_src.select("key", "segment").distinct().withColumn("salt", every_salt)
+    repeated_trg = trg_rows.join(markets, ["key", "salt"])
+    texts = F.concat(*[F.col(f"row.{array}").cast("array<string>") for array in arrays])
+    filled = F.col("value").isNotNull().cast("long")
+    src_filled, trg_filled = F.sum(filled * F.col("src")), F.sum(filled * F.col("trg"))
+    by_value = (
+        repeated_src.withColumn("in_src", F.lit(True))
+        .unionByName(repeated_trg.withColumn("in_src", F.lit(False)))
+        .select("key", "segment", "in_src", F.posexplode(texts).alias("column_no", "value"))
+        .groupBy("key", "segment", "column_no", "value")
+        .agg(F.count_if("in_src").alias("src"), F.count_if(~F.col("in_src")).alias("trg"))
+        .groupBy("key", "segment", "column_no")
+        .agg(
+            (F.sum("src") * F.sum("trg")).alias("pairs"),
+            (src_filled * (F.sum("trg") - trg_filled)).alias("lost"),
+            ((F.sum("src") - src_filled) * trg_filled).alias("gained"),
+            (src_filled * trg_filled - F.sum(filled * F.col("src") * F.col("trg"))).alias("changed"),
+        )
     )
 
-
-def _rows_per_side() -> list[Column]:
-    return [F.count_if("in_src").alias("src"), F.count_if(~F.col("in_src")).alias("trg")]
+    counts = ("pairs", "lost", "gained", "changed")
+    differs = F.col("lost") + F.col("gained") + F.col("changed") > 0
+    return (
+        by_row.unionByName(by_value)
+        .groupBy("column_no", "segment")
+        .agg(*[F.sum(name).alias(name) for name in counts], F.min(F.when(differs, F.col("key"))).alias("example_key"))
+        .select(F.get(F.lit(variables), "column_no").alias("variable"), "segment", *counts, "example_key")
+    )
 
 
-def distribution_drift(src: DataFrame, trg: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
-    """Per numeric column: the exact greatest gap between the two cumulative distributions.
+def reconcile_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each numeric column's distribution moved, which equal means can hide.
 
-    This is the two-sample Kolmogorov-Smirnov statistic over all finite values; rows are not paired.
+    ``max_gap`` is the exact two-sample Kolmogorov-Smirnov statistic over all finite values.
     """
-    names = [field.name for field in comparable_fields(src, trg, exclude) if is_integer_or_floating(field.dataType)]
-    values = number_cells(src, names).withColumn("in_src", F.lit(True)).union(
-        number_cells(trg, names).withColumn("in_src", F.lit(False))
+    ensure_checkpoint_dir(spark)
+    src = spark.read.parquet(f"{data_dir}/risk_customers.parquet")
+    trg = spark.read.parquet(f"{data_dir}/bureau_customers.parquet")
+    names = [name for name, kind in comparable_columns(src, trg, CUSTOMER_IDS).items() if kind in MEASURED_TYPES]
+    if not names:
+        raise ValueError("nothing to compare: the tables share no numeric column")
+    columns = [quoted(name) for name in names]
+
+    value_counts = (
+        src.select(*columns, F.lit(True).alias("in_src"))
+        .union(trg.select(*columns, F.lit(False)))
+        .unpivot("in_src", None, "variable", "value")
+        .where(F.abs(F.col("value").cast("double")) < math.inf)
+        .groupBy("variable", "value")
+        .agg(F.count_if("in_src").alias("src_rows"), F.count_if(~F.col("in_src")).alias("trg_rows"))
+        .checkpoint()
     )
-    counted = materialize(values.groupBy("column_no", "value").agg(*_rows_per_side()))
-    cumulative = GroupOrder.of(counted, ["column_no"], ["value"]).scan(
-        counted,
-        src_through=RunningSum(F.col("src")),
-        trg_through=RunningSum(F.col("trg")),
-        src_count=GroupSum(F.col("src")),
-        trg_count=GroupSum(F.col("trg")),
+    cumulative = running_totals(value_counts, ["variable"], ["value"], src=F.col("src_rows"), trg=F.col("trg_rows"))
+    gaps = cumulative.groupBy("variable").agg(
+        F.max("src_total").alias("src_count"),
+        F.max("trg_total").alias("trg_count"),
+        F.max(F.abs(F.try_divide("src", "src_total") - F.try_divide("trg", "trg_total"))).alias("max_gap"),
     )
-    gap = F.abs(F.try_divide("src_through", "src_count") - F.try_divide("trg_through", "trg_count"))
-    gaps = cumulative.groupBy("column_no", "src_count", "trg_count").agg(F.max(gap).alias("max_gap"))
-    variables = small_table(src.sparkSession, list(enumerate(names)), "column_no int, variable string")
-    return variables.join(gaps, "column_no", "left").fillna(0, ["src_count", "trg_count"]).drop("column_no")
+    variables = spark.tvf.explode(F.lit(names)).toDF("variable")
+    return variables.join(gaps, "variable", "left").fillna(0, ["src_count", "trg_count"])
+
+
+def table_cleanup(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    table: str = "bureau_customers",
+    types: Mapping[str, str] = RAW_TEXT_TYPES,
+    keep: Sequence[str] = (CUSTOMER_KEY,),
+) -> DataFrame:
+    """Convert a table's raw text columns to their declared types, and account for the values that are lost.
+
+    Blank text and ``N/A`` become null quietly. Other text that is no value of its type becomes null
+    too, and ``lost_columns`` names the column. Writes the tables ``cleaned`` and ``lost_values``.
+    """
+    output = output or new_folder(spark, "cleanup")
+    raw = spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+    converted, lost = [], []
+    for name, type_name in types.items():
+        data_type = T.DataType.fromDDL(type_name)
+        spelling = next((pattern for kind, pattern in SPELLINGS.items() if isinstance(data_type, kind)), None)
+        if spelling is None:
+            raise ValueError(f"text cannot be converted to {type_name}")
+        text = F.btrim(quoted(name), F.lit(WHITE_SPACE))
+        is_stated = ~text.isin("", "N/A")
+        value = F.when(is_stated & text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))
+        converted.append(value.alias(name))
+        lost.append(F.when(is_stated & value.isNull(), name))
+    lost_columns = F.sort_array(F.array_compact(F.array(*lost))).alias("lost_columns")
+    raw.select(*keep, *converted, lost_columns).write.mode("overwrite").parquet(f"{output}/cleaned")
+
+    cleaned = spark.read.parquet(f"{output}/cleaned")
+    losses = cleaned.agg(*[F.count_if(F.array_contains("lost_columns", name)).alias(name) for name in types])
+    losses.unpivot([], None, "column_name", "lost_values").write.mode("overwrite").parquet(f"{output}/lost_values")
+    return cleaned

@@ -1,213 +1,357 @@
-"""Applying segment definitions to customers.
+"""Customer segments: making their definitions readable, and applying them to the customer table.
 
-Definitions are data that grows with the business, so they cannot become part of
-the plan. Each tree is flattened into a list of comparisons, each of which says
-where to go on for every outcome. The lists are joined to the customers of their
-portfolio, and one built-in fold follows them.
+A request's ``payload`` is ``{"segments": [{"name": ..., "conditions": tree}]}``, where a tree is
+made of all, any and not over comparisons of a field with a value. Trees are walked without
+recursion, so they may be of any depth, and a malformed one never fails a job.
 """
 
-from __future__ import annotations
-
 from collections.abc import Iterator, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.functions.columns import quoted
-from tallyglass.operators.payments import decided
-from tallyglass.operators.segment_rules import ALL, ERROR, LEAF, NOT, condition_trees, read_node
-from tallyglass.plans.expand import expand
-from tallyglass.plans.scratch import materialize
-from tallyglass.plans.skew import salted_join, spread
-
-SEGMENT = ("request_id", "segment_no")
+from tallyglass.functions.text import compact_json, parse_json, quoted
+from tallyglass.plans.skew import hot_key_salts, spread
+from tallyglass.sources.storage import ensure_checkpoint_dir, new_folder
+
+# The words for each comparison operator, and the name of a segment that has none.
+OPERATOR_PHRASES = {
+    "==": "equals",
+    "=": "is",
+    ">": "greater than",
+    "<": "less than",
+    ">=": "at least",
+    "<=": "at most",
+    "!=": "not equal to",
+}
+DEFAULT_NAME = "Unnamed Segment"
 
-# Places past every step, at which the outcome is settled.
-_MEMBER, _NOT_MEMBER = 2**31 - 1, 2**31 - 2
 # Whether an operator holds when the customer's value is less than, equal to or greater than the rule's.
-_HOLDS_WHEN = {
+HOLDS_WHEN = {
     "==": (False, True, False),
     "=": (False, True, False),
-    "!=": (True, False, True),
-    "<": (True, False, False),
-    "<=": (True, True, False),
     ">": (False, False, True),
+    "<": (True, False, False),
     ">=": (False, True, True),
+    "<=": (True, True, False),
+    "!=": (True, False, True),
 }
 # The type of parsed JSON value that each kind of column can be compared with.
-_COMPARABLE_WITH = ((T.NumericType, bytes), (T.StringType, str), (T.BooleanType, bool))
-_STEPS = """array<struct<no: int, field: string, number: double, text: string,
-                         if_less: int, if_equal: int, if_greater: int, otherwise: int>>"""
+COMPARABLE_WITH = {T.NumericType: bytes, T.StringType: str, T.BooleanType: bool}
+# Step numbers past the end of every rule, at which its outcome is settled.
+MEMBER, NOT_MEMBER = 2**31 - 1, 2**31 - 2
+
+
+def condition_trees(payload: str | None) -> Iterator[tuple[int, Any]]:
+    """The number, from 1, and tree of each segment; nothing for an unreadable payload."""
+    try:
+        request = parse_json(payload)
+    except ValueError:
+        return
+    if isinstance(request, dict) and isinstance(request.get("segments"), list):
+        for number, segment in enumerate(request["segments"], 1):
+            yield number, segment.get("conditions") if isinstance(segment, dict) else None
+
+
+def read_node(node: Any) -> tuple[str, list]:
+    """A node's type and children. A bare array means all; of several group keys the first listed here wins."""
+    match node:
+        case list():
+            return "all", node
+        case {"all": children}:
+            return ("all", children) if isinstance(children, list) else ("error", [])
+        case {"any": children}:
+            return ("any", children) if isinstance(children, list) else ("error", [])
+        case {"not": child}:
+            return "not", [child]
+        case {"field": str(), "operator": str(), "value": _}:
+            return "leaf", []
+    return "error", []
+
+
+def segment_rule_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten all rule trees into one table of nodes, addressed by paths such as 1.2.1, with malformed ones marked."""
+    requests = spark.read.parquet(f"{data_dir}/segment_requests.parquet").select("request_id", "payload")
+
+    def flatten(payload: str | None) -> list[tuple]:
+        nodes = []
+        for segment_no, tree in condition_trees(payload):
+            pending = [(tree, "1", None, 0)]
+            while pending:
+                node, path, parent, depth = pending.pop()
+                kind, children = read_node(node)
+                test = (node["field"], node["operator"], compact_json(node["value"])) if kind == "leaf" else [None] * 3
+                nodes.append((segment_no, path, parent, depth, kind, *test))
+                pending += [(child, f"{path}.{place}", path, depth + 1) for place, child in enumerate(children, 1)]
+        return nodes
+
+    @F.pandas_udf(
+        "array<struct<segment_no: int, node_path: string, parent_path: string, depth: int, node_type: string,"
+        " field: string, operator: string, value: string>>"
+    )
+    def nodes_of(payloads: pd.Series) -> pd.Series:
+        return payloads.map(flatten)
+
+    return spread(requests).select("request_id", F.inline(nodes_of("payload")))
+
+
+def readable_request(payload: str | None) -> str | None:
+    """One request's segments as nested JSON in plain words; None when any part of it is malformed."""
+    try:
+        request = parse_json(payload)
+    except ValueError:
+        return None
+    definitions = request.get("segments", []) if isinstance(request, dict) else None
+    if not isinstance(definitions, list):
+        return None
+
+    # Every node gets an empty object in its parent first, which is filled when the node's turn comes.
+    segments, unfilled = [], []
+    for definition in definitions:
+        name = definition.get("name", DEFAULT_NAME) if isinstance(definition, dict) else None
+        if not isinstance(name, str):
+            return None
+        segments.append({"segmentName": name.replace("_", " ").title(), "rules": {}})
+        unfilled.append((definition.get("conditions"), segments[-1]["rules"]))
+    while unfilled:
+        node, readable = unfilled.pop()
+        kind, children = read_node(node)
+        blanks = [{} for _ in children]
+        unfilled += zip(children, blanks)
+        if kind == "error":
+            return None
+        if kind == "leaf":
+            field, value = node["field"].replace("_", " ").title(), node["value"]
+            phrase = OPERATOR_PHRASES.get(node["operator"], node["operator"])
+            shown = compact_json(value) if isinstance(value, (bytes, list, dict)) else value
+            readable.update(field=field, condition=phrase, value=value, description=f"{field} {phrase} {shown}")
+        elif kind == "not":
+            readable.update(type=kind, child=blanks[0])
+        else:
+            readable.update(type=kind, children=blanks)
+    return compact_json({"segments": segments})
+
+
+def segment_translation(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, table: str = "segment_requests"
+) -> DataFrame:
+    """Store each request's definitions as JSON that people can read. A malformed request is marked as not ``ok``."""
+    output = output or new_folder(spark, "segments")
+    requests = spark.read.parquet(f"{data_dir}/{table}.parquet").select("request_id", "payload")
 
+    @F.pandas_udf("string")
+    def translate(payloads: pd.Series) -> pd.Series:
+        return payloads.map(readable_request)
 
-def _flatten(tree: Any, value_types: Mapping[str, type]) -> list[tuple] | None:
-    """The tree's comparisons in order, with short-circuit jumps; None when a node is malformed."""
+    documents = (
+        spread(requests)
+        .withColumn("readable", translate("payload"))
+        .select("request_id", F.col("readable").isNotNull().alias("ok"), "readable")
+    )
+    documents.write.mode("overwrite").parquet(f"{output}/readable_segments")
+    return spark.read.schema(documents.schema).parquet(f"{output}/readable_segments")
+
+
+def decision_steps(tree: Any, value_types: Mapping[str, type]) -> list[tuple]:
+    """A tree as a list of comparisons, each with the step to go on at for every outcome; empty if it is malformed.
+
+    A step is ``(no, field, number, text, if_less, if_equal, if_greater, otherwise)``. Nodes are
+    numbered from left to right, so every jump goes forward.
+    """
     nodes, pending = [], [(tree, [])]
     while pending:
         node, siblings = pending.pop()
         kind, children = read_node(node)
-        if kind == ERROR:
-            return None
+        if kind == "error":
+            return []
+        child_numbers = []
         siblings.append(len(nodes))
-        nodes.append((kind, node, child_numbers := []))
+        nodes.append((kind, node, child_numbers))
         pending += [(child, child_numbers) for child in reversed(children)]
 
-    steps, exits = [], {0: (_MEMBER, _NOT_MEMBER)}
+    steps, exits = [], {0: (MEMBER, NOT_MEMBER)}
     for no, (kind, node, children) in enumerate(nodes):
         if_true, if_false = exits[no]
-        if kind == LEAF:
-            steps.append((no, *_comparison(node, value_types, if_true, if_false)))
-        elif kind == NOT:
+        if kind == "not":
             exits[children[0]] = if_false, if_true
         elif children:
             for child, sibling in zip(children, children[1:]):
-                exits[child] = (sibling, if_false) if kind == ALL else (if_true, sibling)
+                exits[child] = (sibling, if_false) if kind == "all" else (if_true, sibling)
             exits[children[-1]] = if_true, if_false
+        elif (
+            kind == "leaf" and node["operator"] in HOLDS_WHEN and type(node["value"]) is value_types.get(node["field"])
+        ):
+            value = node["value"]
+            number, text = (None, value) if isinstance(value, str) else (float(value), None)
+            targets = [if_true if holds else if_false for holds in HOLDS_WHEN[node["operator"]]]
+            steps.append((no, node["field"], number, text, *targets, if_false))
         else:
-            steps.append((no, *_jump(if_true if kind == ALL else if_false)))
+            # An empty all is true. An empty any is false, and so is a comparison that cannot be made.
+            steps.append((no, None, None, None, None, None, None, if_true if kind == "all" else if_false))
     return steps
 
 
-def _jump(target: int) -> tuple:
-    return None, None, None, target, target, target, target
-
-
-def _comparison(leaf: dict, value_types: Mapping[str, type], if_true: int, if_false: int) -> tuple:
-    field, value, holds = leaf["field"], leaf["value"], _HOLDS_WHEN.get(leaf["operator"])
-    if holds is None or type(value) is not value_types.get(field):
-        return _jump(if_false)
-    number, text = (None, value) if isinstance(value, str) else (float(value), None)
-    return field, number, text, *[if_true if outcome else if_false for outcome in holds], if_false
+def match_segments(requests: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The well-formed segments, and each of them with every customer row of its portfolio that satisfies it.
 
-
-def usable_segments(requests: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every well-formed segment with its portfolio, flattened for the columns that ``customers`` has."""
+    Definitions are data that grows with the business, so they cannot become part of the plan.
+    Their steps are joined to the customers of their portfolio, and one built-in fold follows them.
+    A comparison with null or NaN is false, so its negation is true.
+    """
+    ensure_checkpoint_dir(requests.sparkSession)
     value_types = {
         field.name: value_type
         for field in customers.schema
-        for kind, value_type in _COMPARABLE_WITH
+        for kind, value_type in COMPARABLE_WITH.items()
         if isinstance(field.dataType, kind)
     }
 
-    def rows(payload: str | None) -> Iterator[tuple]:
-        for segment_no, tree in condition_trees(payload):
-            if steps := _flatten(tree, value_types):
-                yield segment_no, steps
+    def usable_segments(payload: str | None) -> list[tuple]:
+        return [(no, steps) for no, tree in condition_trees(payload) if (steps := decision_steps(tree, value_types))]
 
-    payloads = spread(requests.select("request_id", "portfolio_id", "payload"))
-    return materialize(expand(payloads, "payload", rows, f"segment_no int, steps {_STEPS}"))
+    @F.pandas_udf(
+        "array<struct<segment_no: int, steps: array<struct<no: int, field: string, number: double, text: string,"
+        " if_less: int, if_equal: int, if_greater: int, otherwise: int>>>>"
+    )
+    def segments_of(payloads: pd.Series) -> pd.Series:
+        return payloads.map(usable_segments)
 
+    segments = (
+        spread(requests.select("request_id", "portfolio_id", "payload"))
+        .select("request_id", "portfolio_id", F.inline(segments_of("payload")))
+        .checkpoint()
+    )
 
-def _satisfying_rows(segments: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each segment with every row of its portfolio that satisfies it. Only columns in use are read."""
-    in_use = segments.select(F.explode("steps.field").alias("field")).dropna().distinct()
-    fields, types = sorted(row.field for row in in_use.take(len(customers.columns))), dict(customers.dtypes)
-    texts = [name for name in fields if types[name] == "string"]
-    numbers = [name for name in fields if types[name] != "string"]
-    number_list = ", ".join(f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)" for name in numbers)
-    rows = customers.dropna(subset=["portfolio_id", "cust_xref_id"]).selectExpr(
+    # Only the columns that some rule names are read, into one array of numbers and one of texts.
+    in_use = segments.select(F.explode("steps.field").alias("field")).agg(F.collect_set("field")).first()[0]
+    texts = sorted(name for name in in_use if value_types[name] is str)
+    numbers = sorted(name for name in in_use if value_types[name] is not str)
+    doubles = F.array(*[F.col(quoted(name)).cast("double") for name in numbers]).cast("array<double>")
+    rows = customers.where(F.col("portfolio_id").isNotNull() & F.col("cust_xref_id").isNotNull()).select(
         "portfolio_id",
         "cust_xref_id",
-        f"CAST(array({number_list}) AS array<double>) AS numbers",
-        f"CAST(array({', '.join(map(quoted, texts))}) AS array<string>) AS texts",
+        F.transform(doubles, lambda number: F.when(~F.isnan(number), number)).alias("numbers"),
+        F.array(*map(quoted, texts)).cast("array<string>").alias("texts"),
     )
 
     def with_slots(step: Column) -> Column:
-        number_slot, text_slot = (
-            F.nullifzero(F.array_position(F.lit(names).cast("array<string>"), step["field"])).cast("int")
-            for names in (numbers, texts)
-        )
-        return step.withField("number_slot", number_slot).withField("text_slot", text_slot)
-
-    located = segments.withColumn("steps", F.transform("steps", with_slots))
-    candidates = salted_join(spread(rows), located, ["portfolio_id"])
-    satisfied = F.aggregate("steps", F.lit(0), _follow) == _MEMBER
-    return candidates.where(satisfied).select("portfolio_id", *SEGMENT, "cust_xref_id")
-
-
-def _follow(at: Column, step: Column) -> Column:
-    """Skip the steps before ``at``, and take the next one's exit for this customer."""
-
-    def exit_for(value: Column, wanted: Column) -> Column:
-        return (
+        for slot, names in (("number_slot", numbers), ("text_slot", texts)):
+            position = F.array_position(F.lit(names).cast("array<string>"), step["field"])
+            step = step.withField(slot, F.when(position > 0, position.cast("int")))
+        return step
+
+    def follow(at: Column, step: Column) -> Column:
+        """Skip the steps before ``at``, and take the next one's exit for this customer."""
+        by_number, by_text = (
             F.when(value < wanted, step["if_less"])
             .when(value > wanted, step["if_greater"])
             .when(value == wanted, step["if_equal"])
             .otherwise(step["otherwise"])
+            for value, wanted in (
+                (F.element_at("numbers", step["number_slot"]), step["number"]),
+                (F.element_at("texts", step["text_slot"]), step["text"]),
+            )
         )
-
-    return (
-        F.when(step["no"] < at, at)
-        .when(step["text_slot"].isNull(), exit_for(F.element_at("numbers", step["number_slot"]), step["number"]))
-        .otherwise(exit_for(F.element_at("texts", step["text_slot"]), step["text"]))
+        return F.when(step["no"] < at, at).when(step["text_slot"].isNull(), by_number).otherwise(by_text)
+
+    salt, every_salt = hot_key_salts(rows, ["portfolio_id"])
+    rules = segments.withColumn("steps", F.transform("steps", with_slots)).withColumn("salt", every_salt)
+    matches = (
+        spread(rows)
+        .withColumn("salt", salt)
+        .join(rules, ["portfolio_id", "salt"])
+        .where(F.aggregate("steps", F.lit(0), follow) == MEMBER)
+        .select("portfolio_id", "request_id", "segment_no", "cust_xref_id")
     )
+    return segments.drop("steps"), matches
 
 
-def members(segments: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per segment and customer with a satisfying row.
+def segment_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List who belongs to each segment: the customers of its portfolio with a row that satisfies its rule."""
+    requests = spark.read.parquet(f"{data_dir}/segment_requests.parquet")
+    customers = spark.read.parquet(f"{data_dir}/risk_customers.parquet")
+    _, matches = match_segments(requests, customers)
+    return matches.select("request_id", "segment_no", "cust_xref_id").distinct()
 
-    A comparison that cannot be made is false, so its negation is true.
-    """
-    return _satisfying_rows(segments, customers).drop("portfolio_id").distinct()
 
+def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the members of every segment, empty ones too, and their share of the portfolio."""
+    requests = spark.read.parquet(f"{data_dir}/segment_requests.parquet")
+    customers = spark.read.parquet(f"{data_dir}/risk_customers.parquet")
+    segments, matches = match_segments(requests, customers)
 
-def sizes(segments: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per segment, empty ones too: its members and their share of the portfolio."""
-    counts = members(segments, customers).groupBy(*SEGMENT).agg(F.count("*").alias("members"))
+    members = matches.groupBy("request_id", "segment_no").agg(F.count_distinct("cust_xref_id").alias("members"))
     portfolios = customers.groupBy("portfolio_id").agg(F.count_distinct("cust_xref_id").alias("customers"))
+    salt, every_salt = hot_key_salts(segments, ["portfolio_id"])
     return (
-        segments.join(counts, list(SEGMENT), "left")
-        .join(portfolios, "portfolio_id", "left")
+        segments.withColumn("salt", salt)
+        .join(portfolios.withColumn("salt", every_salt), ["portfolio_id", "salt"], "left")
+        .join(members, ["request_id", "segment_no"], "left")
         .fillna(0, ["members", "customers"])
-        .select(*SEGMENT, "members", "customers", F.try_divide("members", "customers").alias("share"))
+        .select("request_id", "segment_no", "members", "customers", F.try_divide("members", "customers").alias("share"))
     )
 
 
-def overlaps(segments: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per two segments of a portfolio that share members: how many, and their Jaccard overlap.
+def segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the segments of a portfolio that share members: how many, and their Jaccard overlap.
 
-    Customers who are in exactly the same segments are counted together first, so pairs are
-    listed per distinct combination and not per customer.
+    Customers who are in exactly the same segments are counted together first, so segments are
+    paired per distinct combination and not per customer, and only where they do share a member.
     """
-    combinations = materialize(
-        _satisfying_rows(segments, customers)
-        .groupBy("portfolio_id", "cust_xref_id")
-        .agg(F.sort_array(F.collect_set(F.struct(*SEGMENT))).alias("segments"))
+    requests = spark.read.parquet(f"{data_dir}/segment_requests.parquet")
+    customers = spark.read.parquet(f"{data_dir}/risk_customers.parquet")
+    _, matches = match_segments(requests, customers)
+
+    combinations = (
+        matches.groupBy("portfolio_id", "cust_xref_id")
+        .agg(F.sort_array(F.collect_set(F.struct("request_id", "segment_no"))).alias("segments"))
         .groupBy("segments")
         .agg(F.count("*").alias("customers"))
+        .checkpoint()
     )
-    firsts = combinations.select("*", F.posexplode("segments").alias("place", "a"))
-    later = F.slice("segments", F.col("place") + 2, F.size("segments"))
-    shared = firsts.select("a", F.explode(later).alias("b"), "customers").groupBy("a", "b").agg(
-        F.sum("customers").alias("shared")
+    firsts = spread(combinations).select("*", F.posexplode("segments").alias("index", "a"))
+    first = [F.col("a.request_id").alias("request_a"), F.col("a.segment_no").alias("segment_a")]
+    later = F.slice("segments", F.col("index") + 2, F.size("segments"))
+    sizes = firsts.groupBy(*first).agg(F.sum("customers").alias("size_a"))
+    shared = (
+        firsts.select(*first, F.inline(later).alias("request_b", "segment_b"), "customers")
+        .groupBy("request_a", "segment_a", "request_b", "segment_b")
+        .agg(F.sum("customers").alias("shared"))
     )
-    size_of = firsts.groupBy("a").agg(F.sum("customers"))
+    overlap = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     return (
-        shared.join(size_of.toDF("a", "size_a"), "a")
-        .join(size_of.toDF("b", "size_b"), "b")
-        .selectExpr(
-            "a.request_id AS request_a",
-            "a.segment_no AS segment_a",
-            "b.request_id AS request_b",
-            "b.segment_no AS segment_b",
-            "shared",
-            "shared / (size_a + size_b - shared) AS overlap",
-        )
+        shared.join(sizes, ["request_a", "segment_a"])
+        .join(sizes.toDF("request_b", "segment_b", "size_b"), ["request_b", "segment_b"])
+        .select(*shared.columns, overlap.alias("overlap"))
     )
 
 
-def approval_rates(segments: DataFrame, customers: DataFrame, auths: DataFrame) -> DataFrame:
-    """Per segment: how its members' payments fare. Payments are summed per customer before the join."""
-    payments = decided(auths.where("cust_xref_id IS NOT NULL"), "cust_xref_id", "is_fraud")
-    per_customer = payments.groupBy("cust_xref_id").agg(
-        F.count("*").alias("auths"), F.count_if("is_fraud").alias("frauds"), F.count_if("approved").alias("approved")
+def segment_approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare segments by how their members' payments fare. Payments are summed per customer before the join."""
+    requests = spark.read.parquet(f"{data_dir}/segment_requests.parquet")
+    customers = spark.read.parquet(f"{data_dir}/risk_customers.parquet")
+    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet")
+    _, matches = match_segments(requests, customers)
+
+    per_customer = (
+        auths.where(F.col("cust_xref_id").isNotNull() & F.col("approval_status").isNotNull())
+        .select("auth_id", "cust_xref_id", "is_fraud", (F.col("approval_status") == "approved").alias("approved"))
+        .distinct()
+        .groupBy("cust_xref_id")
+        .agg(
+            F.count("*").alias("auths"),
+            F.count_if("is_fraud").alias("frauds"),
+            F.count_if("approved").alias("approved"),
+        )
     )
     return (
-        members(segments, customers)
+        matches.select("request_id", "segment_no", "cust_xref_id")
+        .distinct()
         .join(per_customer, "cust_xref_id")
-        .groupBy(*SEGMENT)
+        .groupBy("request_id", "segment_no")
         .agg(
             F.sum("auths").alias("auths"),
             F.sum("frauds").alias("frauds"),

@@ -1,40 +1,46 @@
 """From recognised speech to captions and SRT subtitles.
 
-Segments have ``rec_id``, ``seq``, ``start_s``, ``end_s`` and ``text``. Rows with
-the same ``rec_id`` and ``seq`` are copies and count once.
+Segments have ``rec_id``, ``seq``, ``start_s``, ``end_s`` and ``text``. Rows with the same
+``rec_id`` and ``seq`` are copies and count once.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.text import tokens
-from tallyglass.functions.times import srt_time
-from tallyglass.plans.ordered import Following, GroupOrder, Previous, row_number
+from tallyglass.plans.skew import block_number, running_totals
+from tallyglass.sources.storage import ensure_checkpoint_dir, new_folder, write_named_files
 
 WINDOW_SECONDS = 5
-_CUES_PER_PAGE = 256
+# A segment with more words and more seconds than these is cut into captions of five words.
+MAX_WORDS, MAX_SECONDS, CAPTION_WORDS = 7, 3, 5
+CUES_PER_PAGE = 256
 
 
-def window_text(segments: DataFrame, width: int = WINDOW_SECONDS, keep_tail: bool = False) -> DataFrame:
-    """Regroup the timed ``words`` of each recording into fixed windows.
+def transcript_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    width: int = WINDOW_SECONDS,
+    keep_tail: bool = False,
+) -> DataFrame:
+    """Regroup each recording's timed words into fixed windows, and write those as JSON segments.
 
     Windows start within the recording's whole seconds, so a last fraction of a second may fall in
     none; ``keep_tail`` gives it one.
     """
-    words = (
+    output = output or new_folder(spark, "transcripts")
+    segments = spark.read.parquet(f"{data_dir}/transcript_segments.parquet")
+
+    end = F.col("duration_s") if keep_tail else F.floor("duration_s")
+    windows = (
         segments.select("rec_id", "seq", "duration_s", F.posexplode("words").alias("position", "spoken"))
         .select("rec_id", "duration_s", "spoken.t", "seq", "position", "spoken.word")
         .withColumn("start_s", F.floor("t") - F.pmod(F.floor("t"), F.lit(width)))
-    )
-    end = F.col("duration_s") if keep_tail else F.floor("duration_s")
-    # A set, so that the words of a segment that was delivered twice count once.
-    heard = F.sort_array(F.collect_set(F.struct("t", "seq", "position", "word")))
-    return (
-        words.where((F.col("word") != "") & (F.col("start_s") >= 0) & (F.col("start_s") < end))
+        .where((F.col("word") != "") & (F.col("start_s") >= 0) & (F.col("start_s") < end))
         .groupBy("rec_id", "start_s")
-        .agg(heard.alias("heard"))
+        # A set, so that the words of a segment that was delivered twice count once.
+        .agg(F.sort_array(F.collect_set(F.struct("t", "seq", "position", "word"))).alias("heard"))
         .select(
             "rec_id",
             "start_s",
@@ -43,65 +49,122 @@ def window_text(segments: DataFrame, width: int = WINDOW_SECONDS, keep_tail: boo
             F.size("heard").alias("word_count"),
         )
     )
+    windows.write.mode("overwrite").json(f"{output}/windows")
+    return spark.read.schema(windows.schema).json(f"{output}/windows")
 
 
-def spoken_segments(segments: DataFrame) -> DataFrame:
-    """Each segment that has text, once."""
-    return segments.where(F.col("text") != "").select("rec_id", "seq", "start_s", "end_s", "text").distinct()
-
-
-def split_captions(spoken: DataFrame, max_words: int = 7, max_seconds: float = 3, chunk_words: int = 5) -> DataFrame:
-    """Cut each of the ``spoken_segments`` that is both wordy and long into evenly timed captions."""
+def split_captions(segments: DataFrame) -> DataFrame:
+    """Each segment with text as one caption or, if it is both wordy and long, as several evenly timed ones."""
     duration = F.col("end_s") - F.col("start_s")
-    count = F.ceil(F.size("words") / chunk_words).cast("int")
-
-    def caption(number: Column, start: Column, end: Column, text: Column) -> Column:
-        return F.struct(number.alias("chunk_no"), start.alias("start_s"), end.alias("end_s"), text.alias("text"))
+    is_split, chunk_no = F.col("is_split"), F.col("chunk_no")
+    chunks = F.when(is_split, F.ceil(F.size("words") / CAPTION_WORDS).cast("int")).otherwise(1)
+    start = F.col("start_s") + chunk_no * (duration / chunks)
+    end = F.col("start_s") + (chunk_no + 1) * (duration / chunks)
+    text = F.array_join(F.slice("words", chunk_no * CAPTION_WORDS + 1, CAPTION_WORDS), " ")
+    return (
+        segments.where(F.col("text") != "")
+        .select("rec_id", "seq", "start_s", "end_s", "text")
+        .distinct()
+        .withColumn("words", F.regexp_extract_all("text", F.lit(r"\P{IsWhite_Space}+"), 0))
+        .withColumn("is_split", (F.size("words") > MAX_WORDS) & (duration > MAX_SECONDS))
+        .withColumn("chunk_no", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        .select(
+            "rec_id",
+            "seq",
+            "chunk_no",
+            start.alias("start_s"),
+            F.when(is_split, end).otherwise(F.col("end_s")).alias("end_s"),
+            F.when(is_split, text).otherwise(F.col("text")).alias("text"),
+        )
+    )
 
-    def chunk(number: Column) -> Column:
-        start, end = (F.col("start_s") + edge * (duration / count) for edge in (number, number + 1))
-        return caption(number, start, end, F.array_join(F.slice("words", number * chunk_words + 1, chunk_words), " "))
 
-    captions = F.when(
-        (F.size("words") > max_words) & (duration > max_seconds), F.transform(F.sequence(F.lit(0), count - 1), chunk)
-    ).otherwise(F.array(caption(F.lit(0), F.col("start_s"), F.col("end_s"), F.col("text"))))
-    return spoken.withColumn("words", tokens("text")).select("rec_id", "seq", F.inline(captions))
+def caption_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split long transcript segments into short captions that cover the segment's time without gaps."""
+    segments = spark.read.parquet(f"{data_dir}/transcript_segments.parquet")
+    return split_captions(segments)
 
 
-def caption_order(rows: DataFrame) -> GroupOrder:
-    """The order of captions within recordings; ``rows`` may be the captions or their segments."""
-    return GroupOrder.of(rows.withColumn("chunk_no", F.lit(0)), ["rec_id"], ["seq", "chunk_no"])
+def caption_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every caption its previous and next line in the recording, as a corrector reads them.
 
+    A very long recording is windowed in blocks, whose edges pass the count and the neighbouring lines on.
+    """
+    segments = spark.read.parquet(f"{data_dir}/transcript_segments.parquet")
+    captions = split_captions(segments).withColumn("block", block_number(segments, ["rec_id"], ["seq"]))
+
+    order = F.struct("seq", "chunk_no")
+    blocks = Window.partitionBy("rec_id").orderBy("block")
+    edges = (
+        captions.where(F.col("block") > 0)
+        .groupBy("rec_id", "block")
+        .agg(F.count("*").alias("cues"), F.min_by("text", order).alias("first"), F.max_by("text", order).alias("last"))
+        .select(
+            "rec_id",
+            "block",
+            (F.sum("cues").over(blocks) - F.col("cues")).alias("cues_before"),
+            F.lag("last").over(blocks).alias("before_block"),
+            F.lead("first").over(blocks).alias("after_block"),
+        )
+    )
 
-def caption_context(captions: DataFrame, order: GroupOrder | None = None) -> DataFrame:
-    """Each caption between its neighbours in the recording, as the lines that a corrector reads."""
-    text = F.col("text")
-    placed = (order or caption_order(captions)).scan(
-        captions, cue_no=row_number(), before=Previous(text), after=Following(text)
+    in_block = Window.partitionBy("rec_id", "block").orderBy("seq", "chunk_no")
+    # A line whose text is null is null as a whole, and concat_ws leaves it out.
+    context = F.concat_ws(
+        "",
+        F.concat(F.lit("Previous: "), F.coalesce("before", "before_block"), F.lit("\n")),
+        F.concat(F.lit("Current: "), "text", F.lit("\n")),
+        F.concat(F.lit("Next: "), F.coalesce("after", "after_block"), F.lit("\n")),
+    )
+    return (
+        captions.withColumn("place", F.row_number().over(in_block))
+        .withColumn("before", F.lag("text").over(in_block))
+        .withColumn("after", F.lead("text").over(in_block))
+        .join(F.broadcast(edges), ["rec_id", "block"], "left")
+        .select("rec_id", (F.zeroifnull("cues_before") + F.col("place")).alias("cue_no"), context.alias("context"))
     )
-    lines = [
-        F.concat(F.lit(f"{label}: "), name, F.lit("\n"))
-        for label, name in (("Previous", "before"), ("Current", "text"), ("Next", "after"))
-    ]
-    return placed.select("rec_id", "cue_no", F.concat_ws("", *lines).alias("context"))
 
 
-def srt_cues(captions: DataFrame, order: GroupOrder | None = None) -> DataFrame:
-    """Each caption as a numbered SRT cue."""
-    numbered = (order or caption_order(captions)).scan(captions, cue_no=row_number())
-    start, end = srt_time(F.col("start_s")), srt_time(F.col("end_s"))
-    cue = F.format_string("%d\n%s --> %s\n%s\n\n", "cue_no", start, end, "text")
-    return numbered.select("rec_id", "cue_no", cue.alias("cue"))
+def srt_time(seconds: Column) -> Column:
+    """Seconds as ``HH:MM:SS,mmm``, with the milliseconds truncated."""
+    whole = F.floor(seconds)
+    hours, minutes = F.floor(whole / 3600), F.floor(whole % 3600 / 60)
+    return F.format_string("%02d:%02d:%02d,%03d", hours, minutes, whole % 60, F.floor((seconds - whole) * 1000))
 
 
-def srt_documents(cues: DataFrame) -> DataFrame:
-    """Each recording's subtitles as one text. Files are written from the cues and have no such size limit."""
+def write_subtitles(spark: SparkSession, segments: DataFrame, output: str) -> DataFrame:
+    """Turn raw segments into one subtitle file per recording under ``srt``, and return each file's text.
 
-    def joined(place: str, text: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct(place, text)))[text], "")
+    The ``raw`` segments and the synchronized ``captions`` are kept beside them as JSON.
+    """
+    ensure_checkpoint_dir(spark)
+    raw = segments.select("rec_id", "seq", "start_s", "end_s", "text")
+    raw.write.mode("overwrite").json(f"{output}/raw")
 
-    # A long recording is sorted and joined page by page, in parallel; its own task only strings the pages together.
-    pages = cues.groupBy("rec_id", F.floor(F.col("cue_no") / _CUES_PER_PAGE).alias("page")).agg(
-        F.count("*").alias("cues"), joined("cue_no", "cue").alias("text")
+    captions = split_captions(spark.read.schema(raw.schema).json(f"{output}/raw")).checkpoint()
+    captions.write.mode("overwrite").json(f"{output}/captions")
+
+    start, end = srt_time(F.col("start_s")), srt_time(F.col("end_s"))
+    cues = running_totals(captions, ["rec_id"], ["seq", "chunk_no"], cue_no=F.lit(1)).select(
+        "rec_id", "cue_no", F.format_string("%d\n%s --> %s\n%s\n\n", "cue_no", start, end, "text").alias("cue")
+    )
+    # Cues are sorted and joined page by page, in parallel; a recording's own task only strings its pages together.
+    pages = (
+        cues.groupBy("rec_id", F.floor(F.col("cue_no") / CUES_PER_PAGE).alias("place"))
+        .agg(
+            F.count("*").alias("cues"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("cue_no", "cue")))["cue"], "").alias("content"),
+        )
+        .checkpoint()
     )
-    return pages.groupBy("rec_id").agg(F.sum("cues").alias("cues"), joined("page", "text").alias("srt"))
+    write_named_files(pages.withColumn("name", F.format_string("%s.srt", "rec_id")), f"{output}/srt")
+    return pages.groupBy("rec_id").agg(
+        F.sum("cues").alias("cues"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("place", "content")))["content"], "").alias("srt"),
+    )
+
+
+def subtitle_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the SRT subtitles of every recording in the transcript table."""
+    segments = spark.read.parquet(f"{data_dir}/transcript_segments.parquet")
+    return write_subtitles(spark, segments, output or new_folder(spark, "subtitles"))

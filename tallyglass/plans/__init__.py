@@ -1 +1 @@
-"""Reusable plan shapes that stay balanced when one key holds much of a table."""
+"""Algorithms that several jobs need in order to stay balanced when one key holds much of a table."""

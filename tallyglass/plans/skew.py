@@ -1,95 +1,139 @@
-"""Finding keys that are too large for one task, and joining in spite of them."""
+"""Finding the keys that are too large for one task, and splitting them for joins and windows.
 
-from __future__ import annotations
+Samples here only steer how rows are partitioned. A key that is missed or wrongly taken for hot
+costs time and never changes a result. Without hot keys the salts and block numbers are constants,
+which Catalyst folds away, so an even table gets the plain join or window.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.functions.columns import column
-from tallyglass.limits import HOT_KEY_ROWS
+# The session setting for the size below which a key is never split, and its default.
+HOT_KEY_SETTING, HOT_KEY_ROWS = "spark.tallyglass.hotKeyRows", "10000"
+# The session setting for the most rows of a narrow table that are sent to every executor, and its default.
+BROADCAST_SETTING, BROADCAST_ROWS = "spark.tallyglass.broadcastRows", "100000"
 
-# A key of the least hot size is expected this many times among the keys that are counted.
+# A key of the least hot size is expected this many times in the sample.
 _SIGHTINGS = 100
+_SAMPLES_PER_BLOCK = 40
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many ways work should be split on this cluster."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[Column, float]:
+    """A test for the rows whose key holds more than one task's share of ``df``, and about how many such rows there are.
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work; large scans stay as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df
+    There is at most one such key per shuffle partition, so the list in the test is bounded.
+    """
+    spark = df.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    least_rows = int(spark.conf.get(HOT_KEY_SETTING, HOT_KEY_ROWS))
+    fraction = min(1.0, _SIGHTINGS / least_rows)
+    # The cast makes the test hold on the other side of a join too, whose key may be of another width.
+    key_hash = F.xxhash64(F.lit(0), *[F.col(key).try_cast(df.schema[key].dataType) for key in keys])
+    largest = (
+        df.select(key_hash.alias("key"))
+        .sample(fraction, seed=0)
+        .rollup("key")
+        .count()
+        .orderBy(F.desc("count"))
+        .take(tasks + 1)
+    )
+    counts = dict(largest)
+    threshold = max(counts.pop(None, 0) / (tasks + 1), least_rows * fraction)
+    hot = {key: count for key, count in counts.items() if count > threshold}
+    return key_hash.isin(list(hot)), sum(hot.values()) / fraction
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys of a table that hold more than one task's share of its rows.
+def hot_key_salts(df: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
+    """Two salt columns for a join on ``keys``: one for ``df``, and one for a side with few rows per key.
 
-    They only steer how rows are partitioned. A key that is missed or wrongly
-    included costs time and never changes a result.
+    The first deals the rows of each hot key out over all tasks; the second copies their partners to
+    every one of those. Adaptive execution cannot split a join whose other side comes straight from
+    an aggregation on the key.
     """
-
-    fields: tuple[T.StructField, ...]
-    hashes: tuple[int, ...] = ()
-    estimated_rows: float = 0
-
-    @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Estimate key sizes in one pass over the key columns; at most one key per task can be hot."""
-        spark = df.sparkSession
-        tasks = task_count(spark)
-        least_rows = HOT_KEY_ROWS.of(spark)
-        fraction = min(1.0, _SIGHTINGS / least_rows)
-        fields = tuple(df.schema[key] for key in keys)
-        largest = (
-            df.select(cls(fields).key_hash().alias("key"))
-            .sample(fraction, seed=0)
-            .rollup("key")
-            .count()
-            .orderBy(F.desc("count"))
-            .take(tasks + 1)
+    is_hot, hot_rows = find_hot_keys(df, keys)
+    if not hot_rows:
+        return F.lit(0), F.lit(0)
+    salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Unlike a random salt, this one is the same when a lost task is run again.
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return salt, every_salt
+
+
+def block_number(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A column that cuts each hot group of ``df`` into consecutive blocks of about one task's size.
+
+    It is 0 in ordinary groups. In a hot group it is positive and rises with ``order``, so a window
+    over the keys and the block runs in parallel, and one summary row per positive block can carry
+    values across the cuts. There are at most a few such blocks per shuffle partition in all, which
+    makes those summaries safe to broadcast. Without keys the whole table is one group.
+    """
+    is_hot, hot_rows = find_hot_keys(df, keys)
+    if not hot_rows:
+        return F.lit(0)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, _SAMPLES_PER_BLOCK * tasks / hot_rows)
+    step = max(1, round(fraction * hot_rows / tasks))
+
+    position = F.struct(F.xxhash64(F.lit(0), *keys).alias("key_hash"), *order)
+    sample = df.where(is_hot).select(position.alias("position")).sample(fraction, seed=0)
+    chosen = F.filter(F.sort_array(F.collect_set("position")), lambda _, index: (index + 1) % step == 0)
+    # The cuts go into the plan as one JSON constant, whatever their number and types.
+    as_json = F.to_json(chosen, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    cuts = F.from_json(F.lit(sample.agg(as_json).first()[0]), T.ArrayType(sample.schema[0].dataType))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) < position, passed + stride).otherwise(passed)
+
+    # A binary search counts the cuts that precede the row.
+    strides = F.lit([1 << bit for bit in range(tasks.bit_length(), -1, -1)])
+    return F.when(is_hot, F.aggregate(strides, F.lit(0), advance) + 1).otherwise(0)
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
+    """Running sums within groups of any size.
+
+    For each keyword this adds the column of that name, the sum of the non-null value up to and
+    including the row, and ``<name>_total``, its sum over the group. ``F.lit(1)`` numbers the rows.
+    ``df`` is read more than once, so it should be a stored table or a checkpoint.
+    """
+    rows = df.withColumn("block", block_number(df, keys, order))
+    block_keys = [*keys, "block"]
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+    blocks = Window.partitionBy(*keys).orderBy("block")
+    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.where(F.col("block") > 0)
+        .groupBy(*block_keys)
+        .agg(*[F.sum(value).alias(name) for name, value in values.items()])
+        .select(
+            *[F.col(key).alias(f"carried_{key}") for key in block_keys],
+            *[F.sum(name).over(earlier_blocks).alias(f"{name}_before") for name in values],
+            *[F.sum(name).over(blocks.rowsBetween(*everything)).alias(f"{name}_overall") for name in values],
         )
-        counts = dict(largest)
-        threshold = max(counts.pop(None, 0) / (tasks + 1), least_rows * fraction)
-        hot = {key: count for key, count in counts.items() if count > threshold}
-        return cls(fields, tuple(hot), sum(hot.values()) / fraction)
-
-    def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    def key_hash(self) -> Column:
-        return F.xxhash64(F.lit(0), *[column(field.name).try_cast(field.dataType) for field in self.fields])
-
-    def is_hot(self) -> Column:
-        """Whether the row's key is one of them."""
-        return self.key_hash().isin(*self.hashes)
-
-
-def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
-) -> DataFrame:
-    """An inner, left, semi or anti join in which ``right`` has few rows per key and ``left`` any number.
+    )
 
-    The left rows of each hot key are dealt out over all tasks, and only their partners are
-    copied. Adaptive execution cannot do this itself when ``right`` comes straight from an
-    aggregation on the key. Pass ``hot`` when the keys can be found more cheaply than from ``left``.
-    """
-    hot = HotKeys.find(left, on) if hot is None else hot
-    if not hot:
-        return left.join(right, list(on), how)
-    salts = task_count(left.sparkSession)
-    hashable = [column(name) for name, kind in left.dtypes if "map<" not in kind and "variant" not in kind]
-    # Both inputs of the salt are the same when a lost task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
-    last_salt = F.when(hot.is_hot(), salts - 1).otherwise(0)
+    in_block = Window.partitionBy(*block_keys).orderBy(*order)
+    within, completed = {}, {}
+    for name, value in values.items():
+        within[name] = F.sum(value).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        within[f"{name}_total"] = F.sum(value).over(in_block.rowsBetween(*everything))
+        completed[name] = F.col(name) + F.zeroifnull(f"{name}_before")
+        completed[f"{name}_total"] = F.coalesce(f"{name}_overall", f"{name}_total")
+    same_block = [F.col(key).eqNullSafe(F.col(f"carried_{key}")) for key in block_keys]
     return (
-        left.withColumn("_salt", F.when(hot.is_hot(), salt).otherwise(0))
-        .join(right.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))), [*on, "_salt"], how)
-        .drop("_salt")
+        rows.withColumns(within)
+        .join(F.broadcast(carried), same_block, "left")
+        .withColumns(completed)
+        .select(*df.columns, *completed)
     )
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a small scan before costly per-row work. A large scan is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

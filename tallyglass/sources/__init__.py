@@ -1 +1 @@
-"""Readers and writers: tables, files, message topics and relational databases."""
+"""The schemas of the standard tables, and the layout of what the jobs keep on shared storage."""

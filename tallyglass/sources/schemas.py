@@ -60,5 +60,3 @@ SCRAPES = """
             contact_page: string, social_media: struct<facebook: string, instagram: string>>>,
     error string, page_text string
 """
-
-TIMED_TEXT = "rec_id bigint, seq bigint, start_s double, end_s double, text string"

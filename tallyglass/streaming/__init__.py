@@ -1 +1 @@
-"""Structured Streaming jobs that can be stopped and resumed at any point."""
+"""Structured Streaming jobs that can be stopped and resumed. `sql/` states their final results, for the tests."""

@@ -1,62 +1,38 @@
-"""Watching the payment stream: current states, window metrics, decline alerts and fraud flags."""
+"""Watching the stream of card authorizations: window metrics, decline alerts and fraud flags.
 
-from __future__ import annotations
+The source is a folder in which Parquet files arrive. Rows with one ``auth_id`` are copies and count
+once. Each streaming job returns its running query. By default it works through what has arrived and
+ends; ``every="1 minute"`` keeps it running. Either way it resumes from its checkpoint, and a batch
+that comes again after a stop changes nothing.
+"""
+
+from collections.abc import Iterator
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyglass.functions.times import is_late
-from tallyglass.operators import auth_events, fraud_rules
-from tallyglass.operators.insights import daily_failures, failure_alerts
-from tallyglass.operators.payments import AMOUNT_TOTAL_TYPE, is_approved, total_amount
-from tallyglass.plans.parallel import concurrently
-from tallyglass.sources.merged import MergedTable
+from tallyglass.operators.fraud_rules import rule_matches
 from tallyglass.sources.schemas import CARD_AUTHS
-from tallyglass.sources.streams import read_file_stream, read_topic
-from tallyglass.sources.tables import Source, append_new, first_seen, read_or_empty, read_table, replace_table
-from tallyglass.streaming.runner import for_each_load, without_copies
+from tallyglass.sources.storage import current_folders, find_paths, new_folder, next_version
 
-WINDOW_INPUTS = ("auth_id", "auth_ts", "received_ts", "processor_type", "approval_status", "amount")
+# The most that one batch takes from a backlog of files, where their order does not matter.
+BATCH_BYTES = 64 << 30
+# A payment is late when it is received more than this after it happened.
+LATENESS = timedelta(hours=1)
+# An alert compares a day with this many days before it, and needs this many standard errors.
+BASELINE_DAYS, ALERT_Z = 7, 3
 
-_WINDOWS = f"""
+WINDOWS = """
     window_start timestamp_ntz, processor_type string, window_end timestamp_ntz,
-    auths bigint, approved bigint, amount {AMOUNT_TOTAL_TYPE}
+    auths bigint, approved bigint, amount decimal(22,2)
 """
-_DAILY_FAILURES = "processor string, day date, auths bigint, failed bigint"
-_ALERTS = "processor string, day date, auths bigint, rate double, baseline_rate double, z double, alert boolean"
-_FLAGS = "auth_id bigint, merchant_id bigint, rule_ids array<string>, top_confidence double"
-
-
-def track_auth_states(
-    spark: SparkSession, auths: Source, broker: str, topic: str, output: str, *, every: str | None = None
-) -> StreamingQuery:
-    """Start from the stored authorizations and merge in a topic's status changes; quarantine invalid records."""
-    states = _state_table(spark, output)
-    states.merge(auth_events.states_from_table(read_table(spark, auths)), "table")
-
-    def store(events: DataFrame, load: str) -> None:
-        invalid = events.where("reason IS NOT NULL").select(
-            "partition_id", "log_offset", "log_ts", "reason", "msg_value"
-        )
-        concurrently(spark, [
-            lambda: append_new(invalid, f"{output}/quarantine", ["partition_id", "log_offset"], near="log_ts"),
-            lambda: states.merge(auth_events.states_from_events(events), load),
-        ])
-
-    return for_each_load(
-        auth_events.parse_events(read_topic(spark, broker, topic)), store, f"{output}/checkpoint", every
-    )
-
-
-def auth_states(spark: SparkSession, output: str) -> DataFrame:
-    """The current state of every authorization, and whether the table or the topic set it."""
-    origin = F.when(F.col("log_ts").isNull(), "table").otherwise("topic")
-    return _state_table(spark, output).read().select("auth_id", "approval_status", "status_ts", origin.alias("origin"))
-
-
-def _state_table(spark: SparkSession, output: str) -> MergedTable:
-    return MergedTable(spark, f"{output}/states", auth_events.STATES, auth_events.newest_states)
+DAILY_FAILURES = "processor string, day date, auths bigint, failed bigint"
+ALERTS = "processor string, day date, auths bigint, rate double, baseline_rate double, z double, alert boolean"
+FLAGS = "auth_id bigint, merchant_id bigint, rule_ids array<string>, top_confidence double"
 
 
 def track_window_metrics(
@@ -66,88 +42,191 @@ def track_window_metrics(
     *,
     width: str = "1 hour",
     slide: str = "15 minutes",
-    lateness: str = "1 hour",
     disorder: str = "1 day",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep counts and amounts per processor type in sliding windows of ``auth_ts``.
+    """Keep counts and amounts per processor type in sliding windows of ``auth_ts``, in the versioned table ``windows``.
 
-    Files must come in order of ``received_ts``, to within ``disorder``. Rows that were received
-    more than ``lateness`` after they happened are set aside in the table ``late`` instead, and
-    their number is reported as the metric ``late_rows`` in the query's progress.
+    Files must come in order of ``received_ts``, to within ``disorder``. Late payments are set aside
+    in the table ``late``, and their number is the metric ``late_rows`` in the query's progress.
     """
-    windows = _window_table(spark, output)
-    auths = read_file_stream(spark, source, CARD_AUTHS, order_matters=True).select(*WINDOW_INPUTS)
-    late = is_late("auth_ts", "received_ts", lateness)
-
-    def store(batch: DataFrame, load: str) -> None:
-        metrics = batch.where(~late).groupBy(F.window("auth_ts", width, slide), "processor_type").agg(
-            F.count("*").alias("auths"), F.count_if(is_approved()).alias("approved"), total_amount().alias("amount")
-        )
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        concurrently(spark, [
-            lambda: append_new(batch.where(late), f"{output}/late", ["auth_id"], near="received_ts"),
-            lambda: windows.merge(metrics.withColumns(bounds).drop("window"), load),
-        ])
-
-    distinct = without_copies(auths, "auth_id", "received_ts", disorder).observe(
-        "arrivals", F.count_if(late).alias("late_rows")
+    auths = (
+        spark.readStream.schema(CARD_AUTHS)
+        .parquet(source)
+        .select("auth_id", "auth_ts", "received_ts", "processor_type", "approval_status", "amount")
+    )
+    is_late = F.col("received_ts") - F.col("auth_ts") > LATENESS
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A stream's dropDuplicates has no map-side step, so a flood of copies would all reach one task.
+        for batch in batches:
+            yield batch.take(np.unique(batch["auth_id"], return_index=True)[1])
+
+    # Copies carry the time of the first arrival, so an id can be forgotten once the watermark has passed it.
+    # A watermark on the payment's own time would let one wrong clock push other payments out.
+    distinct = (
+        auths.mapInArrow(drop_nearby_copies, auths.schema)
+        .withColumn("arrived", F.col("received_ts").cast("timestamp"))
+        .withWatermark("arrived", disorder)
+        .dropDuplicates(["auth_id", "arrived"])
+        .drop("arrived")
+        .observe("arrivals", F.count_if(is_late).alias("late_rows"))
     )
-    return for_each_load(distinct, store, f"{output}/checkpoint", every)
-
-
-def window_metrics(spark: SparkSession, output: str) -> DataFrame:
-    """All windows so far, open ones included."""
-    return _window_table(spark, output).read()
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Reading the whole batch is what saves the stream's state, even if it was stored before a stop.
+        rows = batch.persist().count()
+        if rows and (version := next_version(spark, f"{output}/windows", f"batch{batch_id}")):
+            batch.where(is_late).write.mode("overwrite").parquet(f"{output}/late/batch={batch_id}")
+            changes = (
+                batch.where(~is_late)
+                .withColumn("window", F.window("auth_ts", width, slide))
+                .select(
+                    F.col("window.start").alias("window_start"),
+                    "processor_type",
+                    F.col("window.end").alias("window_end"),
+                    F.lit(1).alias("auths"),
+                    F.col("approval_status").eqNullSafe("approved").cast("int").alias("approved"),
+                    F.zeroifnull("amount").alias("amount"),
+                )
+            )
+            month = F.trunc(F.col("window_start").cast("date"), "month")
+            touched = changes.agg(F.collect_set(month)).first()[0]
+            windows = (
+                spark.read.schema(WINDOWS)
+                .parquet(*current_folders(spark, f"{output}/windows", touched))
+                .unionByName(changes)
+                .groupBy("window_start", "processor_type", "window_end")
+                .agg(
+                    F.sum("auths").alias("auths"),
+                    F.sum("approved").alias("approved"),
+                    F.sum("amount").cast("decimal(22,2)").alias("amount"),
+                )
+                .withColumn("month", month)
+            )
+            windows.repartition("month").write.partitionBy("month").parquet(version)
+        batch.unpersist()
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        distinct.writeStream.foreachBatch(store)
+        .option("checkpointLocation", f"{output}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
 
-def _window_table(spark: SparkSession, output: str) -> MergedTable:
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "processor_type", "window_end").agg(
-            F.sum("auths").alias("auths"), F.sum("approved").alias("approved"), total_amount().alias("amount")
-        )
 
-    return MergedTable(spark, f"{output}/windows", _WINDOWS, add_up)
+def stream_window_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the payment table into hourly windows per processor type, and return all windows, open ones too."""
+    output = output or new_folder(spark, "window-metrics")
+    # The braces make the path a pattern, which lets a stream start from a table that is a single file.
+    track_window_metrics(spark, f"{data_dir}/{{card_auths.parquet}}", output).awaitTermination()
+    return spark.read.schema(WINDOWS).parquet(*current_folders(spark, f"{output}/windows"))
 
 
 def track_decline_alerts(spark: SparkSession, source: str, output: str, *, every: str | None = None) -> StreamingQuery:
-    """Keep a table of each processor's daily failure rate, with an alert where it jumps above the week before.
+    """Keep the table ``alerts``: each processor's daily failure rate, flagged where it jumps above the week before.
 
-    Rows count however late they come, so copies are recognised from a table of the ids seen and
-    not from streaming state, which could never be expired.
+    Rows count however late they come, so copies are recognised from the table ``seen``, which
+    credits each payment to the first batch that brings it. Streaming state could never be expired.
     """
+    ledger, daily_table = f"{output}/seen", f"{output}/daily"
+    auths = (
+        spark.readStream.schema(CARD_AUTHS)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
+        .parquet(source)
+        .where(F.col("processor").isNotNull() & F.col("approval_status").isNotNull())
+        .select(
+            "auth_id",
+            "processor",
+            F.col("auth_ts").cast("date").alias("day"),
+            (F.col("approval_status") != "approved").cast("int").alias("failed"),
+        )
+    )
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("processor", "day").agg(F.sum("auths").alias("auths"), F.sum("failed").alias("failed"))
-
-    daily = MergedTable(spark, f"{output}/daily", _DAILY_FAILURES, add_up)
-
-    def store(batch: DataFrame, load: str) -> None:
-        fresh = first_seen(batch, f"{output}/seen", load, ["auth_id"], near="auth_ts")
-        daily.merge(daily_failures(fresh, "processor"), load)
-        replace_table(failure_alerts(daily.read(), "processor"), f"{output}/alerts")
-
-    auths = read_file_stream(spark, source, CARD_AUTHS).select("auth_id", "auth_ts", "processor", "approval_status")
-    return for_each_load(auths.dropna(), store, f"{output}/checkpoint", every)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if version := next_version(spark, daily_table, f"batch{batch_id}"):
+            month = F.trunc("day", "month")
+            first_day, touched = batch.agg(F.min("day"), F.collect_set(month)).first()
+            arrived = batch.distinct().withColumn("batch", F.lit(batch_id).cast("long"))
+            seen = spark.read.schema(arrived.schema).parquet(*find_paths(spark, ledger))
+            recent = seen.where(F.col("day") >= first_day)
+            arrived.join(recent, "auth_id", "left_anti").write.mode("append").parquet(ledger)
+
+            fresh = spark.read.schema(arrived.schema).parquet(ledger).where(F.col("batch") == batch_id)
+            daily = (
+                spark.read.schema(DAILY_FAILURES)
+                .parquet(*current_folders(spark, daily_table, touched))
+                .unionByName(fresh.select("processor", "day", F.lit(1).alias("auths"), "failed"))
+                .groupBy("processor", "day")
+                .agg(F.sum("auths").alias("auths"), F.sum("failed").alias("failed"))
+                .withColumn("month", month)
+            )
+            daily.repartition("month").write.partitionBy("month").parquet(version)
+
+        week_before = Window.partitionBy("processor").orderBy(F.unix_date("day")).rangeBetween(-BASELINE_DAYS, -1)
+        rate, baseline = F.col("rate"), F.col("baseline_rate")
+        alerts = (
+            spark.read.schema(DAILY_FAILURES)
+            .parquet(*current_folders(spark, daily_table))
+            .withColumn("rate", F.col("failed") / F.col("auths"))
+            .withColumn("baseline_rate", F.sum("failed").over(week_before) / F.sum("auths").over(week_before))
+            .withColumn("z", F.try_divide(rate - baseline, F.sqrt(baseline * (1 - baseline) / F.col("auths"))))
+            .withColumn("alert", (F.round("z", 6) > ALERT_Z).eqNullSafe(True))
+            .drop("failed")
+        )
+        alerts.write.mode("overwrite").parquet(f"{output}/alerts")
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        auths.writeStream.foreachBatch(store)
+        .option("checkpointLocation", f"{output}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
 
 
-def decline_alerts(spark: SparkSession, output: str) -> DataFrame:
-    return read_or_empty(spark, f"{output}/alerts", _ALERTS)
+def stream_decline_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the payment table through the decline alerts, and return the alert table."""
+    output = output or new_folder(spark, "decline-alerts")
+    track_decline_alerts(spark, f"{data_dir}/{{card_auths.parquet}}", output).awaitTermination()
+    return spark.read.schema(ALERTS).parquet(*find_paths(spark, f"{output}/alerts"))
 
 
 def flag_fraud(
-    spark: SparkSession, source: str, rules: Source, output: str, *, every: str | None = None
+    spark: SparkSession, source: str, rules: str, output: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Append a flag for each authorization that meets a rule of the version that is newest at the start."""
-    stored = read_table(spark, rules)
-    newest = stored.where(F.col("model_version") == stored.agg(F.max("model_version")).first()[0])
-    matches = fraud_rules.matches(read_file_stream(spark, source, CARD_AUTHS), newest, "merchant_id")
-
-    def store(batch: DataFrame, _load: str) -> None:
-        append_new(fraud_rules.flags(batch, newest), f"{output}/flags", ["auth_id"], near="auth_id")
-
-    return for_each_load(matches, store, f"{output}/checkpoint", every)
+    """Append to ``flags`` each authorization that meets a rule of the model version that is newest at the start."""
+    all_rules = spark.read.parquet(rules)
+    newest_rules = all_rules.where(F.col("model_version") == all_rules.agg(F.max("model_version")).first()[0])
+    auths = spark.readStream.schema(CARD_AUTHS).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
+
+    def store(matches: DataFrame, _batch_id: int) -> None:
+        flags = (
+            matches.join(newest_rules.select("rule_id", "confidence"), "rule_id")
+            .groupBy("auth_id", "merchant_id")
+            .agg(F.sort_array(F.collect_set("rule_id")).alias("rule_ids"), F.max("confidence").alias("top_confidence"))
+        )
+        if find_paths(spark, f"{output}/flags"):
+            first_id = matches.persist().agg(F.min("auth_id")).first()[0]
+            stored = spark.read.schema(FLAGS).parquet(f"{output}/flags").where(F.col("auth_id") >= first_id)
+            flags = flags.join(stored, "auth_id", "left_anti")
+        flags.write.mode("append").parquet(f"{output}/flags")
+        matches.unpersist()
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        rule_matches(auths, newest_rules, "merchant_id")
+        .writeStream.foreachBatch(store)
+        .option("checkpointLocation", f"{output}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
 
 
-def fraud_flags(spark: SparkSession, output: str) -> DataFrame:
-    return read_or_empty(spark, f"{output}/flags", _FLAGS)
+def stream_fraud_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the payment table past the newest fraud rules, and return the flagged authorizations."""
+    output = output or new_folder(spark, "fraud-flags")
+    source, rules = f"{data_dir}/{{card_auths.parquet}}", f"{data_dir}/fraud_rules.parquet"
+    flag_fraud(spark, source, rules, output).awaitTermination()
+    return spark.read.schema(FLAGS).parquet(*find_paths(spark, f"{output}/flags"))

@@ -1,46 +1,244 @@
-"""Publishing authorizations to a message topic, and consuming a topic into a table."""
+"""The topic of authorization events: filling it, draining it into a table, and applying it to the current states.
 
-from __future__ import annotations
+A *broker* is ``kafka://host:port``, which needs Spark's Kafka connector, or a path to Parquet files
+of topic records, which stands in for one. Each streaming job returns its running query. By default
+it works through what has arrived and ends; ``every="1 minute"`` keeps it running. Either way it
+resumes from its checkpoint.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyglass.operators.auth_events import event_message
-from tallyglass.sources.schemas import CARD_AUTHS
-from tallyglass.sources.streams import read_file_stream, read_topic, topic_writer
-from tallyglass.sources.tables import append_new, folder_name, read_or_empty
-from tallyglass.streaming.runner import for_each_load, start
+from tallyglass.plans.skew import spread
+from tallyglass.sources.schemas import CARD_AUTHS, TOPIC_RECORDS
+from tallyglass.sources.storage import current_folders, find_paths, folder_name, new_folder, next_version
 
-_RECEIVED = "partition_id bigint, log_offset bigint, log_ts timestamp_ntz, msg_key string, msg_value string"
+KAFKA = "kafka://"
+AUTH_TOPIC = "auth-events"
+# The most that one batch takes from a backlog of files.
+BATCH_BYTES = 64 << 30
+
+RECEIVED = "partition_id bigint, log_offset bigint, log_ts timestamp_ntz, msg_key string, msg_value string"
+EVENT_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# A state remembers the record that set it, to settle ties with records that come later.
+STATES = """
+    auth_id bigint, approval_status string, status_ts timestamp_ntz, origin string,
+    log_ts timestamp_ntz, partition_id bigint, log_offset bigint
+"""
+# Neighbouring ids share a bucket of the state table, so changes to recent payments rewrite few of them.
+IDS_PER_BUCKET, BUCKETS = 50_000_000, 4096
 
 
 def publish_auths(
     spark: SparkSession, source: str, broker: str, topic: str, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Send one JSON message for each authorization row that arrives in the files at ``source``."""
-    messages = read_file_stream(spark, source, CARD_AUTHS).withColumn("msg_value", event_message())
-    return start(topic_writer(messages, broker, topic), checkpoint, every)
+    """Send one keyless JSON message for each authorization row that arrives in the files at ``source``.
+
+    A folder takes each message exactly once, from one publisher, with a partition per source file.
+    Kafka may take the last batch again after a crash.
+    """
+    auths = spark.readStream.schema(CARD_AUTHS).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
+
+    # date_format would go through the session's time zone, and shift the times in a daylight-saving gap.
+    event_ts = F.translate(F.substring_index(F.col("auth_ts").cast("string"), ".", 1), " ", "T")
+    event = F.struct("auth_id", event_ts.alias("event_ts"), "merchant_id", "processor", "approval_status", "amount")
+    message = F.to_json(event, {"ignoreNullFields": "false"})
+
+    if broker.startswith(KAFKA):
+        writer = (
+            auths.select(message.alias("value"))
+            .writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", broker.removeprefix(KAFKA))
+            .option("topic", topic)
+        )
+    else:
+        records = auths.select(
+            F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1).alias("partition_id"),
+            F.col("_metadata.row_index").alias("log_offset"),
+            F.lit(topic).alias("topic"),
+            F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("log_ts"),
+            F.lit(None).cast("string").alias("msg_key"),
+            message.alias("msg_value"),
+        )
+        writer = records.writeStream.format("parquet").option("path", f"{broker}/{folder_name(topic)}")
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def topic_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish every row of the payment table to a folder's topic, and return what the topic then holds."""
+    output = output or new_folder(spark, "publish")
+    # The braces make the path a pattern, which lets a stream start from a table that is a single file.
+    source = f"{data_dir}/{{card_auths.parquet}}"
+    publish_auths(spark, source, f"{output}/broker", AUTH_TOPIC, f"{output}/checkpoint").awaitTermination()
+    records = spark.read.schema(TOPIC_RECORDS).parquet(f"{output}/broker/{AUTH_TOPIC}")
+    return records.select("topic", "msg_key", "msg_value")
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """The Kafka connector's columns as topic records, with string keys and values and the time in UTC."""
+    return records.select(
+        F.col("partition").cast("long").alias("partition_id"),
+        F.col("offset").alias("log_offset"),
+        "topic",
+        F.convert_timezone(None, F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz")).alias("log_ts"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("msg_value"),
+    )
+
+
+def _subscribe(spark: SparkSession, broker: str, topic: str) -> DataFrame:
+    """One topic of either kind of broker as a stream, from its earliest record unless a checkpoint says otherwise."""
+    if broker.startswith(KAFKA):
+        return from_kafka(
+            spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", broker.removeprefix(KAFKA))
+            .option("subscribe", topic)
+            .option("startingOffsets", "earliest")
+            .load()
+        )
+    own_folder = f"{broker}/{folder_name(topic)}"
+    return (
+        spark.readStream.schema(TOPIC_RECORDS)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
+        .parquet(own_folder if find_paths(spark, own_folder) else broker)
+        .where(F.col("topic") == topic)
+    )
 
 
 def consume_topic(
     spark: SparkSession, broker: str, topic: str, group: str, output: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Append a topic's records to the group's table, each partition and offset once.
+    """Append a topic's records to the table ``<group>/<topic>/records``, each partition and offset once.
+
+    Each group keeps its own position. A copy may come at any distance, so batches are checked
+    against the table and not against streaming state. Copies share their ``log_ts``, which lets
+    the check skip all older files.
+    """
+    folder = f"{output}/{folder_name(group)}/{folder_name(topic)}"
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        records = batch.drop("topic").distinct()
+        if find_paths(spark, f"{folder}/records"):
+            first_ts = batch.select(F.min("log_ts")).scalar()
+            stored = spark.read.schema(RECEIVED).parquet(f"{folder}/records").where(F.col("log_ts") >= first_ts)
+            records = records.join(stored, ["partition_id", "log_offset"], "left_anti")
+        records.write.mode("append").parquet(f"{folder}/records")
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        _subscribe(spark, broker, topic)
+        .writeStream.foreachBatch(store)
+        .option("checkpointLocation", f"{folder}/position")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def topic_consume(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, group: str = "warehouse"
+) -> DataFrame:
+    """Consume the authorization events of the stored message log, and return what the group has received."""
+    output = output or new_folder(spark, "consume")
+    consume_topic(spark, f"{data_dir}/{{topic_records.parquet}}", AUTH_TOPIC, group, output).awaitTermination()
+    received = f"{output}/{folder_name(group)}/{AUTH_TOPIC}/records"
+    return spark.read.schema(RECEIVED).parquet(*find_paths(spark, received))
+
+
+def parse_events(records: DataFrame) -> DataFrame:
+    """Add ``auth_id``, ``approval_status`` and ``status_ts`` to topic records, and a ``reason`` if they are invalid."""
+    # from_json ignores whatever follows a first value. Inside an array, a message is exactly one
+    # value when the closing element, which the message cannot forge, comes second.
+    seal = F.xxhash64("msg_value")
+    parsed = F.from_json(
+        F.concat(F.lit("["), "msg_value", F.lit(',{"seal":'), seal, F.lit("}]")),
+        "array<struct<auth_id: variant, approval_status: variant, event_ts: variant, seal: variant>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    event, closing = F.get("parsed", 0), F.get("parsed", 1)
+
+    def if_written_as(type_name: str, value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == type_name, value.try_cast(type_name))
+
+    event_ts = if_written_as("STRING", event["event_ts"])
+    is_one_object = event.isNotNull() & if_written_as("BIGINT", closing["seal"]).eqNullSafe(seal)
+    reason = (
+        F.when(F.col("msg_value").isNull(), "no_value")
+        .when(~is_one_object, "not_a_json_object")
+        .when(F.col("auth_id").isNull(), "bad_auth_id")
+        .when(F.col("approval_status").isNull(), "bad_approval_status")
+        .when(F.col("status_ts").isNull(), "bad_event_ts")
+    )
+    return (
+        # Coming out of a generator, the message is parsed once however many filters look at it.
+        records.withColumn("parsed", F.explode(F.array(parsed)))
+        .withColumn("auth_id", if_written_as("BIGINT", event["auth_id"]))
+        .withColumn("approval_status", if_written_as("STRING", event["approval_status"]))
+        .withColumn("status_ts", F.when(event_ts.rlike(EVENT_TIME), event_ts.try_cast("timestamp_ntz")))
+        .withColumn("reason", reason)
+        .drop("parsed")
+    )
+
+
+def track_auth_states(
+    spark: SparkSession, auths: str, broker: str, topic: str, output: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Keep the versioned table ``states``: the stored authorizations, with a topic's status changes merged in.
 
-    Each group keeps its own position, and starts at the earliest record while it has none.
+    The latest change wins, so lateness and repeats do not matter. On a tie a record beats the table,
+    and a later record an earlier one. Invalid records go to ``quarantine``, each once.
     """
-    folder = _group_folder(output, topic, group)
+    table, quarantine = f"{output}/states", f"{output}/quarantine"
+    bucket = F.pmod(F.floor(F.col("auth_id") / IDS_PER_BUCKET), F.lit(BUCKETS))
+    newest_first = Window.partitionBy("auth_id").orderBy(
+        *[F.desc_nulls_last(name) for name in ("status_ts", "log_ts", "partition_id", "log_offset")]
+    )
 
-    def store(records: DataFrame, _load: str) -> None:
-        append_new(records, f"{folder}/records", ["partition_id", "log_offset"], near="log_ts")
+    def merge(changes: DataFrame, version: str) -> None:
+        touched = changes.agg(F.collect_set(bucket)).first()[0]
+        stored = spark.read.schema(STATES).parquet(*current_folders(spark, table, touched))
+        merged = (
+            stored.unionByName(changes, allowMissingColumns=True)
+            .withColumn("age", F.row_number().over(newest_first))
+            .where(F.col("age") == 1)
+            .select(*stored.columns, bucket.alias("bucket"))
+        )
+        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(version)
 
-    return for_each_load(read_topic(spark, broker, topic).drop("topic"), store, f"{folder}/position", every)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        events = parse_events(spread(batch)).persist()
+        invalid = (
+            events.where(F.col("reason").isNotNull())
+            .select("partition_id", "log_offset", "log_ts", "reason", "msg_value")
+            .distinct()
+        )
+        known = spark.read.schema(invalid.schema).parquet(*find_paths(spark, quarantine))
+        invalid.join(known, ["partition_id", "log_offset"], "left_anti").write.mode("append").parquet(quarantine)
+        if version := next_version(spark, table, f"batch{batch_id}"):
+            merge(events.where(F.col("reason").isNull()).withColumn("origin", F.lit("topic")), version)
+        events.unpersist()
 
+    if first_version := next_version(spark, table, "table"):
+        initial = spark.read.parquet(auths).select(
+            "auth_id", "approval_status", F.col("auth_ts").alias("status_ts"), F.lit("table").alias("origin")
+        )
+        merge(initial, first_version)
 
-def received_records(spark: SparkSession, topic: str, group: str, output: str) -> DataFrame:
-    """What ``consume_topic`` has stored for a group."""
-    return read_or_empty(spark, f"{_group_folder(output, topic, group)}/records", _RECEIVED)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        _subscribe(spark, broker, topic)
+        .writeStream.foreachBatch(store)
+        .option("checkpointLocation", f"{output}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
 
 
-def _group_folder(output: str, topic: str, group: str) -> str:
-    return f"{output}/{folder_name(group)}/{folder_name(topic)}"
+def stream_auth_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stored message log to the payment table, and return each authorization's current state."""
+    output = output or new_folder(spark, "auth-states")
+    auths, broker = f"{data_dir}/card_auths.parquet", f"{data_dir}/{{topic_records.parquet}}"
+    track_auth_states(spark, auths, broker, AUTH_TOPIC, output).awaitTermination()
+    states = spark.read.schema(STATES).parquet(*current_folders(spark, f"{output}/states"))
+    return states.select("auth_id", "approval_status", "status_ts", "origin")

@@ -1,25 +1,31 @@
-from __future__ import annotations
-
 import os
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyglass import limits
-from tallyglass.session import get_session
+from tallyglass.__main__ import SETTINGS
+from tallyglass.operators.documents import POSTINGS_SETTING
+from tallyglass.plans.neighbours import TILE_SETTING
+from tallyglass.plans.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = get_session("local[*]", {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
+        # Short runs of many different plans are faster without the optimizing compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving, since no result may depend on the session's.
-        "spark.sql.session.timeZone": "America/New_York",
-    })
+        .config("spark.sql.session.timeZone", "America/New_York")
+        .getOrCreate()
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -42,14 +48,7 @@ def large_data_dir() -> str:
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Shrink what one task may hold, so that small tables take the plans of huge, skewed ones."""
-    tiny = {
-        limits.HOT_KEY_ROWS.setting: 3,
-        limits.TILE_ROWS.setting: 12,
-        limits.TASK_POSTINGS.setting: 700,
-        limits.REWRITE_BELOW_BYTES.setting: 0,
-        limits.BROADCAST_ROWS.setting: 10,
-    }
-    with settings(spark, tiny):
+    with settings(spark, {HOT_KEY_SETTING: 3, TILE_SETTING: 12, POSTINGS_SETTING: 700, BROADCAST_SETTING: 10}):
         yield
 
 

@@ -1,10 +1,9 @@
 """Helpers for comparing results."""
 
-from __future__ import annotations
-
+import inspect
 import io
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -40,6 +39,19 @@ def write_rows(path: Path, schema: str, rows: Iterable[dict | tuple]) -> None:
     pq.write_table(arrow_table(schema, rows), path)
 
 
+def data_folder(folder: Path, **tables: tuple[str, Iterable[dict | tuple]]) -> str:
+    """Write tables, each given as its schema and rows, the way a data folder holds them."""
+    for name, (schema, rows) in tables.items():
+        write_rows(folder / f"{name}.parquet", schema, rows)
+    return str(folder)
+
+
+def sql_of(job: Callable, name: str | None = None) -> str | None:
+    """The statement that is kept beside a job's module, under the job's name or the given one."""
+    path = Path(inspect.getfile(job)).with_name("sql") / f"{name or job.__name__}.sql"
+    return path.read_text() if path.exists() else None
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -1,15 +1,12 @@
 """Audio jobs on generated tones and clicks."""
 
-from __future__ import annotations
-
 import wave
 
 import numpy as np
 import pytest
 
-from tallyglass.functions.signal import harmonic_part, pre_emphasize
-from tallyglass.jobs.audio import enhance_recordings, transcribe_recordings
-from tallyglass.jobs.subtitles import write_subtitles
+from tallyglass.operators.audio import decode_recordings, enhance_recordings, harmonic_part, transcribe_recordings
+from tallyglass.operators.transcripts import write_subtitles
 from tests.support import assert_rows
 
 RATE = 8000
@@ -49,9 +46,11 @@ def test_separation_keeps_a_tone_and_drops_clicks():
 
 
 def test_enhancing_in_blocks_equals_enhancing_the_whole_recording(spark, library, tmp_path):
-    files = enhance_recordings(spark, str(library), str(tmp_path))
+    blocks = decode_recordings(spark, str(library), str(tmp_path))
+    files = enhance_recordings(spark, blocks, str(tmp_path))
     assert_rows(files, [(name, (library / name).stat().st_size) for name in ("song.wav", "silence.wav")])
-    whole = harmonic_part(pre_emphasize(samples_of(library / "song.wav")), RATE)
+    song = samples_of(library / "song.wav")
+    whole = harmonic_part(np.append(song[:1], song[1:] - 0.97 * song[:-1]), RATE)
     np.testing.assert_allclose(samples_of(tmp_path / "audio" / "song.wav"), whole / np.abs(whole).max(), atol=1e-4)
     assert not samples_of(tmp_path / "audio" / "silence.wav").any()
     assert spark.read.parquet(str(tmp_path / "unreadable")).first().rec_id == "broken"
@@ -63,7 +62,8 @@ def test_windows_that_fail_are_skipped_and_the_rest_become_subtitles(spark, libr
             raise ValueError("nothing to hear")
         return f"{np.abs(np.fft.rfft(samples)).argmax() * rate // len(samples)} Hz"
 
-    segments = transcribe_recordings(spark, str(library), str(tmp_path), lambda: name_the_pitch)
+    blocks = decode_recordings(spark, str(library), str(tmp_path))
+    segments = transcribe_recordings(spark, blocks, str(tmp_path), lambda: name_the_pitch)
     assert_rows(segments, [("song", 0, 0.0, 5.0, "440 Hz"), ("song", 2, 10.0, 15.0, "880 Hz")])
     assert_rows(spark.read.parquet(str(tmp_path / "failed")).select("rec_id", "seq"), [("song", 1)])
     assert write_subtitles(spark, segments, str(tmp_path)).first().cues == 2

@@ -1,17 +1,12 @@
 """Conversations, sessions and the episodic log. All chat turns here are made up for the tests."""
 
-from __future__ import annotations
-
 import random
 
 import pytest
 
-from tallyglass.jobs.chat import append_episodes, log_turns, read_episodes, update_sessions
-from tallyglass.operators.conversations import route_repeats
-from tallyglass.operators.sessions import label_sessions
-from tallyglass.queries import chat, memory
+from tallyglass.operators import conversations, memory
 from tallyglass.sources.schemas import CHAT_REQUESTS, EPISODES, MEMORIES
-from tests.support import assert_matches_sql, assert_rows, at, table, write_rows
+from tests.support import assert_matches_sql, assert_rows, at, data_folder, settings, sql_of, table, write_rows
 
 
 def request(request_id, ts=None, session_id="s", **columns):
@@ -52,23 +47,29 @@ def lopsided_folder(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("module, name", [
-    (chat, "chat_sessions"),
-    (chat, "conversation_turn_pairs"),
-    (chat, "episode_append"),
-    (memory, "memory_save"),
-    (memory, "memory_retrieve"),
-    (memory, "memory_similarity_report"),
-    (memory, "chat_context"),
-    (memory, "chat_memory_replay"),
+@pytest.mark.parametrize("job", [
+    conversations.chat_sessions,
+    conversations.conversation_turn_pairs,
+    conversations.episode_append,
+    memory.memory_save,
+    memory.memory_retrieve,
+    memory.memory_similarity_report,
+    memory.chat_context,
+    memory.chat_memory_replay,
 ])
-def test_splitting_a_hot_session_changes_no_result(spark, lopsided_folder, tiny_tasks, module, name):
-    result = getattr(module, name)(spark, lopsided_folder)
-    assert assert_matches_sql(result, getattr(module, f"{name.upper()}_SQL"), lopsided_folder) > 0
+def test_splitting_a_hot_session_changes_no_result(spark, lopsided_folder, tiny_tasks, job):
+    assert assert_matches_sql(job(spark, lopsided_folder), sql_of(job), lopsided_folder) > 0
+
+
+def test_sessions_run_on_across_many_blocks(spark, tmp_path, tiny_tasks):
+    minutes = [no + 60 * (no // 45) for no in range(200)] + [1000 + 31 * no for no in range(40)]
+    folder = data_folder(tmp_path, chat_requests=(CHAT_REQUESTS, [request(no, at(minutes=no)) for no in minutes]))
+    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        assert_matches_sql(conversations.chat_sessions(spark, folder), sql_of(conversations.chat_sessions), folder)
 
 
 def test_turns_are_logged_or_rejected_once(spark, tmp_path):
-    requests = table(spark, CHAT_REQUESTS, 2 * [
+    requests = [
         request(1, steps=[step("coder"), step("FINISH")], image_str=r"$1\x"),
         request(2, steps=[step("FINISH")]),
         request(3, steps=[step("QUESTION")]),
@@ -77,31 +78,34 @@ def test_turns_are_logged_or_rejected_once(spark, tmp_path):
         request(6, steps=[]),
         request(7, session_id=""),
         request(8, session_id=None),
-    ])
-    log_turns(spark, requests, str(tmp_path))
-    assert_rows(log_turns(spark, requests, str(tmp_path)).select("request_id", "agent_response"), [
+    ]
+    folder = data_folder(tmp_path, chat_requests=(CHAT_REQUESTS, 2 * requests))
+    conversations.chat_turn_log(spark, folder, folder)
+    assert_rows(conversations.chat_turn_log(spark, folder, folder).select("request_id", "agent_response"), [
         (1, r"see $1\x"), (2, "see "), (3, "question"), (4, "task"), (5, None), (6, None),
     ])
     rejected = spark.read.parquet(str(tmp_path / "rejected")).select("request_id", "reason")
     assert_rows(rejected, [(7, "empty_session_id"), (8, "missing_session_id")])
 
 
-def test_only_runs_of_one_assistant_are_repeats(spark):
+def test_only_runs_of_one_assistant_are_repeats(spark, tmp_path):
     routes = ["coder", "coder", None, "coder", "Coder", "Coder", "FINISH", "FINISH", "bigdata", "bigdata", "bigdata"]
-    requests = table(spark, CHAT_REQUESTS, [request(1, steps=[route and step(route) for route in routes])] * 2)
-    assert_rows(route_repeats(requests), [(1, 1, "s", "coder", 2), (1, 9, "s", "bigdata", 3)])
+    requests = [request(1, steps=[route and step(route) for route in routes])] * 2
+    folder = data_folder(tmp_path, chat_requests=(CHAT_REQUESTS, requests))
+    assert_rows(conversations.route_repeat_audit(spark, folder), [(1, 1, "s", "coder", 2), (1, 9, "s", "bigdata", 3)])
 
 
-def test_exactly_thirty_idle_minutes_continue_a_session(spark):
+def test_exactly_thirty_idle_minutes_continue_a_session(spark, tmp_path):
     times = [at(), at(minutes=30), at(minutes=60, microseconds=1)]
-    assert_rows(label_sessions(table(spark, CHAT_REQUESTS, [request(no, ts) for no, ts in enumerate(times)])), [
+    folder = data_folder(tmp_path, chat_requests=(CHAT_REQUESTS, [request(no, ts) for no, ts in enumerate(times)]))
+    assert_rows(conversations.chat_sessions(spark, folder), [
         (0, "u", 1, 1, None), (1, "u", 1, 2, 1800.0), (2, "u", 2, 1, 1800.000001),
     ])
 
 
 def test_a_late_request_joins_two_stored_sessions(spark, tmp_path, either_plan):
     def load(name, *minutes):
-        return update_sessions(
+        return conversations.update_sessions(
             spark, table(spark, CHAT_REQUESTS, [request(n, at(minutes=n)) for n in minutes]), str(tmp_path), name
         )
 
@@ -113,15 +117,13 @@ def test_a_late_request_joins_two_stored_sessions(spark, tmp_path, either_plan):
 
 
 def test_episodes_are_appended_once_and_after_the_existing_ones(spark, tmp_path):
-    write_rows(tmp_path / "old.parquet", EPISODES, [(40, "s", None, "user", "earlier")])
-    requests = table(
-        spark,
-        CHAT_REQUESTS,
-        [request(1, at(minutes=1), message="b", steps=[None]), request(2, message="a", steps=[step("x")])],
+    requests = [request(1, at(minutes=1), message="b", steps=[None]), request(2, message="a", steps=[step("x")])]
+    folder = data_folder(
+        tmp_path, chat_requests=(CHAT_REQUESTS, requests), episodes=(EPISODES, [(40, "s", None, "user", "earlier")])
     )
-    assert append_episodes(spark, requests, str(tmp_path)).count() == 4
-    assert append_episodes(spark, requests, str(tmp_path)).count() == 0
-    assert_rows(read_episodes(spark, str(tmp_path)).select("episode_id", "role", "message"), [
+    assert conversations.episode_append(spark, folder, folder).count() == 4
+    assert conversations.episode_append(spark, folder, folder).count() == 0
+    assert_rows(spark.read.parquet(f"{folder}/episodes").select("episode_id", "role", "message"), [
         (40, "user", "earlier"),
         (41, "user", "a"),
         (42, "metaagent", "task"),

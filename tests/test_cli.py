@@ -1,32 +1,35 @@
 """The command line."""
 
-from __future__ import annotations
-
 import pytest
+from pyspark.sql import functions as F
 
-from tallyglass.cli import COMMANDS, build_parser, main
-from tallyglass.sources.tables import table_path
+from tallyglass.__main__ import build_parser, find_jobs, main
 
 
 def test_every_job_is_listed():
     listing = build_parser().format_help()
-    assert all(job.__name__.replace("_", "-") in listing for job in COMMANDS)
+    assert len(find_jobs()) > 100 and all(name.replace("_", "-") in listing for name in find_jobs())
 
 
 def test_options_follow_the_signature():
     parse = build_parser().parse_args
     assert parse(["ingest-scrapes", "in/", "out/", "--multi-line"]).multi_line is True
-    assert parse(["build-memory-index", "in/", "out/", "--lists", "8"]).lists == 8
-    assert parse(["report-sites", "in/", "out/", "--urls", "a", "b"]).urls == ["a", "b"]
+    assert parse(["memory-index-lists", "in/", "--lists", "8"]).lists == 8
+    assert parse(["merchant-site-report", "in/", "--urls", "a", "b"]).urls == ["a", "b"]
 
 
 def test_a_query_is_stored(spark, small_data_dir, tmp_path):
-    main(["query", "schema_diff", small_data_dir, "--output", str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path)).where("status = 'type_differs'").count() == 4
-    with pytest.raises(SystemExit, match="unknown query"):
-        main(["query", "nothing", small_data_dir])
+    main(["schema-diff", small_data_dir, "--result", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).where(F.col("status") == "type_differs").count() == 4
+    with pytest.raises(SystemExit):
+        main(["nothing", small_data_dir])
 
 
 def test_a_stream_is_run_to_its_end(spark, small_data_dir, tmp_path):
-    main(["consume-topic", table_path(small_data_dir, "topic_records"), "ops-notes", "group", str(tmp_path)])
+    main(["consume-topic", f"{small_data_dir}/topic_records.*", "ops-notes", "group", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path / "group" / "ops-notes" / "records")).count() > 0
+
+
+def test_a_table_argument_is_read_from_its_path(spark, small_data_dir, tmp_path):
+    main(["write-subtitles", f"{small_data_dir}/transcript_segments.parquet", str(tmp_path)])
+    assert list(tmp_path.glob("srt/*.srt"))

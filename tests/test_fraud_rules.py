@@ -1,11 +1,9 @@
 """Stored fraud rules on hand-written rows."""
 
-from __future__ import annotations
-
 import pytest
 
-from tallyglass.operators.fraud_rules import matches, rule_listing, rule_scores
-from tests.support import assert_rows, table
+from tallyglass.operators.fraud_rules import fraud_rule_listing, fraud_rule_scores, rule_matches
+from tests.support import assert_rows, data_folder, table
 
 RULES = "rule_id string, conditions array<string>, confidence double, model_version string"
 AUTHS = "auth_id bigint, score double, note string, is_fraud boolean"
@@ -18,12 +16,10 @@ ROWS = [
 ]
 
 
-def test_confidence_is_rounded_from_its_exact_binary_value(spark, either_plan):
+def test_confidence_is_rounded_from_its_exact_binary_value(spark, tmp_path, either_plan):
     confidences = {"a": 0.125, "b": 0.615, "c": 1.0, "d": float("inf"), "e": None, "f": -0.375, "g": 0.125, "h": 1234.5}
-    rules = table(
-        spark, RULES, [(name, ["x", None, "y"] if name == "a" else None, value) for name, value in confidences.items()]
-    )
-    assert_rows(rule_listing(rules).drop("model_version"), [
+    rules = [(name, ["x", None, "y"] if name == "a" else None, value) for name, value in confidences.items()]
+    assert_rows(fraud_rule_listing(spark, data_folder(tmp_path, fraud_rules=(RULES, rules))).drop("model_version"), [
         ("h", 1, "", "1234.50"), ("c", 2, "", "1.00"), ("b", 3, "", "0.61"), ("a", 4, "- x\n- y", "0.13"),
         ("g", 5, "", "0.13"), ("f", 6, "", "-0.38"), ("d", 7, "", ""), ("e", 8, "", ""),
     ])
@@ -35,13 +31,13 @@ def test_only_readable_conditions_match(spark, rules_per_scan):
     unreadable = ["score > high", "score  > 1", "score >", "Score > 0", "score <> 1", "is_fraud == true", "", None]
     rules = [(str(text), [text]) for text in [*matching, *unreadable]] + [("none", None), ("empty", [])]
     rules.append(("both", ["score >= 1", "note != a b"]))
-    found = matches(table(spark, AUTHS, ROWS), table(spark, RULES, rules), rules_per_scan=rules_per_scan)
+    found = rule_matches(table(spark, AUTHS, ROWS), table(spark, RULES, rules), rules_per_scan=rules_per_scan)
     assert_rows(found, [(auth, text) for text, auths in matching.items() for auth in auths] + [(2, "both")])
 
 
-def test_scores_count_an_authorization_once_and_keep_idle_rules(spark):
-    rules = table(spark, RULES, [("busy", ["score > 0"], 0.5), ("idle", None, None)])
+def test_scores_count_an_authorization_once_and_keep_idle_rules(spark, tmp_path):
+    rules = [("busy", ["score > 0"], 0.5), ("idle", None, None)]
     assert_rows(
-        rule_scores(table(spark, AUTHS, ROWS), rules),
+        fraud_rule_scores(spark, data_folder(tmp_path, card_auths=(AUTHS, ROWS), fraud_rules=(RULES, rules))),
         [("busy", 2, 1, 1, 1.0, 1.0, 0.5), ("idle", 0, 0, 0, None, 0.0, None)],
     )

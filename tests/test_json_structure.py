@@ -1,16 +1,14 @@
 """The JSON reports against a plain recursive reading of the same files."""
 
-from __future__ import annotations
-
 import json
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyglass.functions.jsontext import compact, leaf_paths, parse
-from tallyglass.jobs.json_files import report_json_folder, split_json_files
-from tallyglass.queries import json_files as queries
-from tests.support import assert_rows, read_rows, table, tuples, write_rows
+from tallyglass.functions.text import compact_json, parse_json
+from tallyglass.operators import json_files
+from tests.support import assert_rows, data_folder, read_rows, tuples, write_rows
 
 FILES = "file_id bigint, dataset string, body string"
 # Odd and broken bodies, made up for these tests.
@@ -96,17 +94,17 @@ def test_records(spark, folder, files):
             root.items() if isinstance(root, dict) else [(None, item) for item in root], 1
         )
     ]
-    found = [(*row[:-1], repr(json.loads(row[-1]))) for row in tuples(queries.json_records(spark, folder))]
+    found = [(*row[:-1], repr(json.loads(row[-1]))) for row in tuples(json_files.json_records(spark, folder))]
     assert_rows(found, expected)
 
 
 def test_path_types(spark, folder, files):
     expected = [(file["file_id"], *leaf) for file, root in roots(files) for leaf in dict(walk(root, 3)).items()]
-    assert_rows(queries.json_path_types(spark, folder), expected)
+    assert_rows(json_files.json_path_types(spark, folder), expected)
 
 
 def test_file_report(spark, folder, files):
-    report = {row.file_id: row for row in queries.json_file_report(spark, folder).collect()}
+    report = {row.file_id: row for row in json_files.json_file_report(spark, folder).collect()}
     assert len(report) == len(files)
     for file in files:
         row, (status, root) = report[file["file_id"]], read(file["body"])
@@ -130,11 +128,11 @@ def test_key_issues(spark, folder, files, either_plan):
             count, kinds = len({no for no, _ in uses}), {kind for _, kind in uses}
             mixed = len(kinds - {"NoneType", "empty_list"}) > 1
             expected.append((dataset, path, count, count / len(records), sorted(kinds), count < len(records), mixed))
-    assert_rows(queries.json_key_issues(spark, folder), expected)
+    assert_rows(json_files.json_key_issues(spark, folder), expected)
 
 
 def test_merged_schema(spark, folder, files):
-    assert_rows(queries.json_merged_schema(spark, folder), [
+    assert_rows(json_files.json_merged_schema(spark, folder), [
         (
             dataset,
             len(records),
@@ -145,7 +143,8 @@ def test_merged_schema(spark, folder, files):
 
 
 def test_skipped_files_are_quarantined_with_the_reason(spark, tmp_path):
-    split_json_files(spark, table(spark, FILES, [(1, "d", "[1"), (2, "d", "7"), (3, "d", "[]")]), str(tmp_path))
+    folder = data_folder(tmp_path, json_files=(FILES, [(1, "d", "[1"), (2, "d", "7"), (3, "d", "[]")]))
+    json_files.json_records(spark, folder, folder)
     assert_rows(spark.read.parquet(str(tmp_path / "quarantine")), [(1, "invalid"), (2, "unsupported_root")])
 
 
@@ -154,18 +153,18 @@ def test_a_folder_of_whole_files_is_reported(spark, tmp_path):
     inbox.mkdir()
     for name, content in {"good": b'[\n {"a": 1},\n {"a": 2}\n]', "cut": b"[1,", "latin": b'["\xe9"]'}.items():
         (inbox / name).write_bytes(content)
-    report = report_json_folder(spark, str(inbox), str(tmp_path / "report"))
-    assert_rows(report.selectExpr("substring_index(path, '/', -1)", "status", "records"), [
+    report = json_files.report_json_folder(spark, str(inbox), str(tmp_path / "report"))
+    assert_rows(report.select(F.substring_index("path", "/", -1), "status", "records"), [
         ("good", "ok", 2), ("cut", "invalid", None), ("latin", "invalid", None),
     ])
 
 
 def test_deep_documents_and_long_numbers_survive_a_round_trip():
     text = '{"a":[' * 2000 + "1.50," + "9" * 5000 + ",-0,1E5" + "]}" * 2000
-    assert compact(parse(text)) == text
-    assert [kind for _, kind in leaf_paths(parse(text))] == ["float", "int", "int", "float"]
+    assert compact_json(parse_json(text)) == text
+    assert [kind for _, kind in json_files.leaf_paths(parse_json(text))] == ["float", "int", "int", "float"]
 
 
 def test_half_a_surrogate_pair_is_replaced():
     high, low = "\\" + "ud834", "\\" + "udd1e"
-    assert parse(f'["{high}{low}", "{low}", "\\{high}"]') == ["𝄞", "\N{REPLACEMENT CHARACTER}", high]
+    assert parse_json(f'["{high}{low}", "{low}", "\\{high}"]') == ["𝄞", "\N{REPLACEMENT CHARACTER}", high]

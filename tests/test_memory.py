@@ -1,18 +1,20 @@
 """The vector memory: saving, searching and indexing. All messages here are made up for the tests."""
 
-from __future__ import annotations
-
+import duckdb
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyglass.jobs.memory import build_memory_index, read_store, save_memories, sync_memories
-from tallyglass.limits import TILE_ROWS
-from tallyglass.operators.memory import approximate_neighbours
-from tallyglass.operators.vector_search import VectorSearch
-from tallyglass.queries.memory import memory_approx_neighbours, memory_index_lists
+from tallyglass.operators.memory import (
+    memory_approx_neighbours,
+    memory_index_lists,
+    save_memories,
+    sync_memories,
+    upsert_statements,
+)
+from tallyglass.plans.neighbours import TILE_SETTING, nearest_neighbours
 from tallyglass.sources.schemas import CHAT_REQUESTS, MEMORIES
-from tests.support import assert_rows, at, read_rows, settings, table, tuples, write_rows
+from tests.support import arrow_table, assert_rows, at, data_folder, read_rows, settings, table, tuples, write_rows
 
 
 def directions(rows, key):
@@ -40,12 +42,13 @@ def test_approximate_search_finds_nine_in_ten_neighbours(spark, large_data_dir):
     assert recall_of(memory_approx_neighbours(spark, large_data_dir), questions, memories) >= 0.9
 
 
-def test_approximate_search_keeps_its_recall_on_vectors_without_clusters(spark):
+def test_approximate_search_keeps_its_recall_on_vectors_without_clusters(spark, tmp_path):
     vectors = [None, [0.0] * 64, *np.random.default_rng(0).normal(size=(2300, 64)).astype(np.float32).tolist()]
     asked = [{"request_id": no, "embedding": vector} for no, vector in enumerate(vectors[:300])]
     stored = [{"id": no, "embedding": vector} for no, vector in enumerate(vectors[:2] + vectors[300:])]
-    with settings(spark, {TILE_ROWS.setting: 200}):
-        found = approximate_neighbours(table(spark, CHAT_REQUESTS, asked), table(spark, MEMORIES, stored))
+    folder = data_folder(tmp_path, chat_requests=(CHAT_REQUESTS, asked), memories=(MEMORIES, stored))
+    with settings(spark, {TILE_SETTING: 200}):
+        found = memory_approx_neighbours(spark, folder)
     assert recall_of(found, directions(asked, "request_id"), directions(stored, "id")) >= 0.9
 
 
@@ -62,7 +65,7 @@ def test_exact_search_equals_comparing_everything(spark, either_plan):
         for rows in (queries, items)
     )
     distances = np.linalg.norm(queries[:, None] - items, axis=2)
-    assert_rows(VectorSearch(k=4).nearest(asked, stored).select("query_id", "place", "item_id", "distance"), [
+    assert_rows(nearest_neighbours(asked, stored, 4).select("query_id", "place", "item_id", "distance"), [
         (query, place, int(item), float(row[item]))
         for query, row in enumerate(distances)
         for place, item in enumerate(np.argsort(row, kind="stable")[:4], 1)
@@ -73,7 +76,7 @@ def test_among_equal_vectors_the_lowest_earlier_ids_win(spark, either_plan):
     times = np.random.default_rng(2).permutation(300).tolist()
     schema = "scope string, id bigint, vector array<float>, time bigint"
     points = table(spark, schema, [("one", no, [1.0, 2.0], time) for no, time in enumerate(times)])
-    assert_rows(VectorSearch(k=3).nearest(points, points).select("query_id", "place", "item_id"), [
+    assert_rows(nearest_neighbours(points, points, 3).select("query_id", "place", "item_id"), [
         (query, place, item)
         for query, now in enumerate(times)
         for place, item in enumerate([no for no, time in enumerate(times) if time < now][:3], 1)
@@ -96,8 +99,9 @@ def test_the_index_has_settled_and_every_memory_is_in_its_nearest_list(spark, da
 
 def test_one_list_of_the_index_can_be_read_alone(spark, tmp_path):
     vectors = [[1.0, 0.0], [2.0, 0.0], [-1.0, 0.0], [0.0, 0.0], None]
-    memories = table(spark, MEMORIES, [{"id": no, "embedding": vector} for no, vector in enumerate(vectors)])
-    lists = dict(build_memory_index(spark, memories, str(tmp_path)).select("id", "list_no").collect())
+    memories = [{"id": no, "embedding": vector} for no, vector in enumerate(vectors)]
+    folder = data_folder(tmp_path, memories=(MEMORIES, memories))
+    lists = dict(memory_index_lists(spark, folder, folder).select("id", "list_no").collect())
     assert sorted(lists) == [0, 1, 2]
     assert_rows(spark.read.parquet(str(tmp_path / "lists" / f"list_no={lists[0]}")).select("id"), [(0,), (1,)])
     assert spark.read.parquet(str(tmp_path / "centres")).count() == 2
@@ -113,9 +117,51 @@ def test_saving_skips_what_the_store_holds_as_it_stands(spark, tmp_path):
     saved = save_memories(spark, requests, str(tmp_path))
     assert_rows(saved.select("request_id", "id", "message"), [(2, 10, "padded"), (3, 11, "Known"), (4, 12, "")])
     assert save_memories(spark, requests, str(tmp_path)).count() == 0
-    assert read_store(spark, str(tmp_path)).count() == 5
+    assert spark.read.parquet(str(tmp_path)).count() == 5
 
 
 def test_a_memory_without_a_message_is_not_synchronized(spark, tmp_path):
     with pytest.raises(PySparkException, match="a memory has no message"):
         sync_memories(spark, table(spark, MEMORIES, [(1, "s", "u", None)]), str(tmp_path))
+
+
+OLD, NEW = (1, "s", "u", "old", None, None), (1, "s", "u", " néw ", [0.5, -0.25], at(microseconds=1))
+FAR_AWAY = (2 * 10**9, "s", "u", "", None, None)
+
+
+def test_a_small_load_rewrites_only_its_own_part_of_the_table_folder(spark, tmp_path):
+    for rows in ([OLD, FAR_AWAY], [NEW], [NEW]):
+        stored = sync_memories(spark, table(spark, MEMORIES, rows), str(tmp_path))
+    assert_rows(stored, [NEW, FAR_AWAY])
+    assert [len(list(version.glob("bucket=*"))) for version in sorted(tmp_path.glob("memories/*"))] == [2, 1, 1]
+
+
+def test_database_statements_upsert_by_key(spark):
+    # DuckDB shares PostgreSQL's dialect for these statements.
+    connection = duckdb.connect()
+
+    def load(rows):
+        prepare, apply, tidy_up = upsert_statements("memories", "staging")
+        connection.execute(prepare)
+        try:
+            # Twice, as after a task that was run again.
+            connection.from_arrow(arrow_table(MEMORIES, 2 * rows)).insert_into("staging")
+            connection.execute(apply)
+        finally:
+            connection.execute(tidy_up)
+
+    for rows in ([OLD, FAR_AWAY], [NEW], [NEW]):
+        load(rows)
+    assert_rows(connection.execute("FROM memories").fetchall(), [NEW, FAR_AWAY])
+    with pytest.raises(duckdb.ConstraintException):
+        load([(3, "s", "u", None)])
+    assert connection.execute("SELECT table_name FROM duckdb_tables()").fetchall() == [("memories",)]
+
+
+def test_the_database_is_the_one_that_the_environment_names(spark, tmp_path, monkeypatch):
+    # The address and password are made up for this test, and no connector knows that kind of database.
+    monkeypatch.setenv("TALLYGLASS_JDBC_URL", "jdbc:nothing://db.invalid/store")
+    monkeypatch.setenv("TALLYGLASS_JDBC_PASSWORD", "made-up")
+    with pytest.raises(Exception, match="db.invalid") as failure:
+        sync_memories(spark, table(spark, MEMORIES, [OLD]), str(tmp_path))
+    assert "made-up" not in str(failure.value) and not list(tmp_path.iterdir())

@@ -1,21 +1,14 @@
 """The models, evaluated on data that they were not trained on."""
 
-from __future__ import annotations
-
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tallyglass.jobs.models import mine_fraud_rules, select_decline_model, train_fraud_model
-from tallyglass.jobs.registry import ModelRegistry
-from tallyglass.operators.classifiers import Features, area_under_roc, fit_logistic
-from tallyglass.operators.forecast import failure_forecast
-from tallyglass.operators.rule_mining import fit_rule_tree
-from tallyglass.queries import models as queries
+from tallyglass.operators import models
 from tallyglass.sources.schemas import CARD_AUTHS, MEASURES
-from tests.support import assert_rows, at, table
+from tests.support import assert_rows, at, data_folder, table, tuples
 
 JUNE = datetime(2025, 6, 1)
 
@@ -47,13 +40,13 @@ def meets(rows, conditions):
 def test_ties_count_half_in_the_area_under_the_curve(spark):
     scores = [("a", 1.0, 0.9), ("a", 1.0, 0.5), ("a", 0.0, 0.5), ("a", 0.0, 0.1), ("a", None, 0.7), ("b", 1.0, 0.3)]
     assert_rows(
-        area_under_roc(table(spark, "key string, label double, probability double", scores), ["key"]),
+        models.area_under_roc(table(spark, "key string, label double, probability double", scores), ["key"]),
         [("a", 0.875), ("b", None)],
     )
 
 
 def test_mined_rules_partition_the_training_rows_and_rank_later_fraud(spark, large_data_dir, auths):
-    rules = queries.fraud_rule_mining(spark, large_data_dir).collect()
+    rules = models.fraud_rule_mining(spark, large_data_dir).collect()
     labelled = auths[auths.is_fraud.notna()]
     met, training = np.array([meets(labelled, rule.conditions) for rule in rules]), (labelled.auth_ts < JUNE).to_numpy()
     assert (met.sum(axis=0) == 1).all()
@@ -70,7 +63,7 @@ def test_rules_also_cover_values_too_rare_to_be_told_apart(spark, tmp_path):
         {"auth_id": no, "auth_ts": at(), "issuer_bank": bank, "is_fraud": fraud}
         for no, (bank, fraud) in enumerate(banks)
     ]
-    rules = mine_fraud_rules(spark, table(spark, CARD_AUTHS, rows), str(tmp_path), "one", "2025-06-01").collect()
+    rules = models.fraud_rule_mining(spark, data_folder(tmp_path, card_auths=(CARD_AUTHS, rows))).collect()
     assert_rows(
         [(rule.confidence, rule.support, int(meets(pd.DataFrame(rows), rule.conditions).sum())) for rule in rules],
         [(1.0, 510, 510), (0.0, 100, 100)],
@@ -79,8 +72,8 @@ def test_rules_also_cover_values_too_rare_to_be_told_apart(spark, tmp_path):
 
 def test_stored_rules_are_reused_until_the_version_changes(spark, tmp_path):
     def mine(version, fraud):
-        rows = table(spark, CARD_AUTHS, [{"auth_id": 1, "auth_ts": at(), "is_fraud": fraud}])
-        return mine_fraud_rules(spark, rows, str(tmp_path), version, "2025-06-01").drop("rule_id")
+        folder = data_folder(tmp_path, card_auths=(CARD_AUTHS, [{"auth_id": 1, "auth_ts": at(), "is_fraud": fraud}]))
+        return models.fraud_rule_mining(spark, folder, folder, version=version).drop("rule_id")
 
     assert_rows(mine("one", True), [("one", [], 1.0, 1)])
     assert_rows(mine("one", False), [("one", [], 1.0, 1)])
@@ -88,7 +81,7 @@ def test_stored_rules_are_reused_until_the_version_changes(spark, tmp_path):
 
 
 def test_the_fraud_model_ranks_and_is_calibrated(spark, large_data_dir, auths):
-    scores = queries.fraud_model(spark, large_data_dir).toPandas()
+    scores = models.fraud_model(spark, large_data_dir).toPandas()
     labelled = scores[scores.is_fraud.notna()]
     assert sorted(scores.auth_id) == sorted(auths.auth_id[auths.auth_ts >= JUNE])
     assert scores.probability.between(0, 1).all()
@@ -98,22 +91,31 @@ def test_the_fraud_model_ranks_and_is_calibrated(spark, large_data_dir, auths):
 
 
 def test_without_labels_a_model_is_still_registered_and_gives_probabilities(spark, tmp_path):
-    rows = table(spark, CARD_AUTHS, [{"auth_id": 1, "auth_ts": JUNE, "channel": "unseen", "distance_km": float("nan")}])
-    assert_rows(train_fraud_model(spark, rows, str(tmp_path), "2025-06-01"), [(1, None, 0.5, None)])
-    assert ModelRegistry(spark, str(tmp_path)).next_version() == "v0002"
+    rows = [{"auth_id": 1, "auth_ts": JUNE, "channel": "unseen", "distance_km": float("nan")}]
+    folder = data_folder(tmp_path, card_auths=(CARD_AUTHS, rows))
+    for _ in range(2):
+        assert_rows(models.fraud_model(spark, folder, folder), [(1, None, 0.5, None)])
+    assert len(list(tmp_path.glob("*/card/_SUCCESS"))) == 2
 
 
-def test_extreme_numbers_break_no_kind_of_model(spark):
+def test_extreme_numbers_and_odd_categories_break_no_kind_of_model(spark, tmp_path):
     numbers = [float("nan"), float("inf"), float("-inf"), -1e15, 1e15, 0.0, None]
-    rows = [(number, float(no % 2)) for no, number in enumerate(numbers)] * 30
-    training = table(spark, "x double, label double, kind string", rows)
-    features = Features.learn(training, ["x"], ["kind"])
-    for classifier in (fit_logistic(training, features), fit_rule_tree(training, features)):
-        assert classifier.score(training).where("probability BETWEEN 0 AND 1").count() == len(rows)
+    rows = [
+        {
+            "auth_id": no,
+            "auth_ts": at(days=no / 2),
+            "distance_km": numbers[no % 7],
+            "channel": ["", "a|b", "__unknown", None][no % 4],
+            "approval_status": ["approved", "declined"][no % 7 % 2],
+        }
+        for no in range(360)
+    ]
+    candidates = models.decline_model_selection(spark, data_folder(tmp_path, card_auths=(CARD_AUTHS, rows))).collect()
+    assert len(candidates) == 3 and all(0.5 <= row.test_auc <= 1 for row in candidates)
 
 
 def test_the_churn_model_ranks_held_out_customers(spark, large_data_dir):
-    scores = queries.churn_model(spark, large_data_dir).toPandas().set_index("cust_xref_id").sort_index()
+    scores = models.churn_model(spark, large_data_dir).toPandas().set_index("cust_xref_id").sort_index()
     customers = pd.read_parquet(f"{large_data_dir}/risk_customers.parquet")
     labels = customers.churned.astype(float).groupby(customers.cust_xref_id).max()
     np.testing.assert_array_equal(scores.churned.astype(float), labels)
@@ -126,19 +128,18 @@ def test_the_churn_model_ranks_held_out_customers(spark, large_data_dir):
 
 
 def test_the_best_decline_model_on_validation_is_registered(spark, large_data_dir, auths, tmp_path):
-    source = f"{large_data_dir}/card_auths.parquet"
-    candidates = select_decline_model(spark, source, str(tmp_path), "2025-05-01", "2025-06-01").collect()
+    candidates = models.decline_model_selection(spark, large_data_dir, str(tmp_path)).collect()
     months = auths.auth_ts[auths.approval_status.notna()].dt.month
     assert sorted(row.model for row in candidates) == ["decision_tree", "logistic_regression", "tree_ensemble"]
     assert {row[1:4] for row in candidates} == {((months < 5).sum(), (months == 5).sum(), (months > 5).sum())}
     (chosen,) = [row for row in candidates if row.chosen]
     assert chosen.validation_auc == max(row.validation_auc for row in candidates) and chosen.test_auc >= 0.72
-    card = ModelRegistry(spark, str(tmp_path)).card("v0001")
+    (card,) = [row for row in spark.read.json(f"{tmp_path}/*/card").collect() if row.chosen and row.settings]
     assert (card["model"], card["test_auc"]) == (chosen.model, chosen.test_auc)
 
 
 def test_the_forecast_beats_the_overall_rate(spark, large_data_dir, auths):
-    forecast = queries.processor_failure_forecast(spark, large_data_dir).toPandas()
+    forecast = models.processor_failure_forecast(spark, large_data_dir).toPandas()
     decided = auths.dropna(subset=["approval_status", "processor_type"])
     past = decided[decided.auth_ts < JUNE]
     assert len(forecast) == 30 * past.processor_type.nunique()
@@ -150,13 +151,16 @@ def test_the_forecast_beats_the_overall_rate(spark, large_data_dir, auths):
     assert error(forecast.predicted_rate) <= 0.95 * error((past.approval_status != "approved").mean())
 
 
-def test_the_forecast_never_sees_the_days_that_it_predicts(spark):
-    first_day = date(2025, 6, 1)
-    past = [("a", first_day - timedelta(days), 100, 30 - days) for days in range(1, 20)]
+def test_the_forecast_never_sees_the_days_that_it_predicts(spark, tmp_path):
+    schema = "auth_id bigint, processor_type string, auth_ts timestamp_ntz, approval_status string"
+    past = [("a", JUNE - timedelta(days), no < 30 - days) for days in range(1, 20) for no in range(100)]
 
-    def predictions(*future):
-        daily = table(spark, "key string, day date, auths bigint, failed bigint", [*past, *future])
-        return failure_forecast(daily, "key", first_day, date(2025, 6, 3)).select("key", "day", "predicted_rate")
+    def predictions(future):
+        rows = [
+            (no, kind, ts, "declined" if fails else "approved") for no, (kind, ts, fails) in enumerate(past + future)
+        ]
+        forecast = models.processor_failure_forecast(spark, data_folder(tmp_path, card_auths=(schema, rows)), days=3)
+        return tuples(forecast.select("processor_type", "day", "predicted_rate"))
 
-    assert predictions().count() == 3
-    assert_rows(predictions(("a", first_day, 500, 500), ("new", first_day, 5, 0)), predictions())
+    assert len(predictions([])) == 3
+    assert_rows(predictions([("a", JUNE, True)] * 500 + [("new", JUNE, False)] * 5), predictions([]))

@@ -1,17 +1,13 @@
 """Web pages. The hand-written ones are made up for the tests."""
 
-from __future__ import annotations
-
 import re
 from html.parser import HTMLParser
 from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
 
-from tallyglass.operators import extraction
-from tallyglass.operators.pages import page_fields
-from tallyglass.queries import pages as queries
-from tests.support import assert_rows, read_rows, table
+from tallyglass.operators.pages import page_fields, page_product_extraction, shop_page_extraction
+from tests.support import assert_rows, data_folder, read_rows
 
 PAGES = "page_id bigint, url string, html string"
 SHOP = """<head><title>Hat $1</title></head><ul><li><b>Wool
@@ -59,10 +55,10 @@ def test_fields_equal_a_plain_reading(spark, data_dir):
             (page["page_id"], urlsplit(page["url"] or "").hostname, title, text, sorted(reading.links), sorted(emails))
         )
     assert any(row[-1] for row in expected)
-    assert_rows(queries.page_fields(spark, data_dir), expected)
+    assert_rows(page_fields(spark, data_dir), expected)
 
 
-def test_odd_markup(spark):
+def test_odd_markup(spark, tmp_path):
     cases = {
         None: (None, None, [], []),
         "<HEAD><Title> a&amp;amp;\xa0b </TITLE><BODY>x<!-- <a href=no> -->y<title>2</title>": (
@@ -78,11 +74,12 @@ def test_odd_markup(spark):
         ),
         "&lt;b&gt; &#65;<i>&am</i>p;": (None, "<b> A &am p;", [], []),
     }
-    found = page_fields(table(spark, PAGES, [(no, None, html) for no, html in enumerate(cases)])).drop("host")
+    folder = data_folder(tmp_path, pages=(PAGES, [(no, None, html) for no, html in enumerate(cases)]))
+    found = page_fields(spark, folder).drop("host")
     assert_rows(found, [(no, *fields) for no, fields in enumerate(cases.values())])
 
 
-def test_hosts(spark):
+def test_hosts(spark, tmp_path):
     hosts = {
         "HTTPS://me:x@A_b.Example:80/p q": "a_b.example",
         "//x?y@z": "x",
@@ -90,41 +87,47 @@ def test_hosts(spark):
         "mailto:a@b.c": None,
         "x/y": None,
     }
-    found = page_fields(table(spark, PAGES, list(enumerate(hosts)))).select("page_id", "host")
+    found = page_fields(spark, data_folder(tmp_path, pages=(PAGES, list(enumerate(hosts))))).select("page_id", "host")
     assert_rows(found, list(enumerate(hosts.values())))
 
 
-def test_huge_broken_pages_are_read_whole(spark):
+def test_huge_broken_pages_are_read_whole(spark, tmp_path):
     pages = [
         "<a " + "x=1 " * 100_000 + "href=end>",
         "<" * 300_000,
         "a" * 300_000 + "@",
         "<title>" * 50_000 + "<head>" * 50_000,
     ]
-    found = page_fields(table(spark, PAGES, [(no, None, html) for no, html in enumerate(pages)]))
+    folder = data_folder(tmp_path, pages=(PAGES, [(no, None, html) for no, html in enumerate(pages)]))
+    found = page_fields(spark, folder)
     assert_rows(found.select("page_id", F.length("visible_text"), "links"), [
         (0, None, ["end"]), (1, 300_000, []), (2, 300_001, []), (3, None, []),
     ])
 
 
-def test_extraction_answers_what_each_prompt_asks(spark):
-    pages = table(spark, "prompt string, html string", [(None, SHOP), ("How can I pay?", SHOP), ("All goods", None)])
-    answers = dict(extraction.extract(extraction.html_content(pages), F.col("prompt")).collect())
-    assert answers[None] == (
-        [("Wool hat", None, "EUR 1200.50"), ("Cap", None, "USD 9.00")],
+def test_extraction_answers_what_each_prompt_asks(spark, tmp_path):
+    def answer(prompt, html):
+        folder = data_folder(tmp_path, pages=(PAGES, [(1, None, html)]))
+        return page_product_extraction(spark, folder, prompt=prompt).first()[2:]
+
+    assert answer("", SHOP) == (
+        ["Wool hat", "Cap"],
+        ["EUR 1200.50", "USD 9.00"],
         "Refunds within 30 days.",
         ["Visa", "bank transfer"],
-        ("/contact-us", (None, "https://www.instagram.com/x")),
+        "/contact-us",
+        None,
+        "https://www.instagram.com/x",
     )
-    assert answers["How can I pay?"] == (None, None, ["Visa", "bank transfer"], None)
-    assert answers["All goods"] == ([], None, None, None)
+    assert answer("How can I pay?", SHOP) == (None, None, None, ["Visa", "bank transfer"], None, None, None)
+    assert answer("All goods", None) == ([], [], None, None, None, None, None)
 
 
 def test_extraction_finds_the_listed_products_on_home_pages(spark, data_dir):
     pages = {
         row["request_id"]: row["page_text"] for row in read_rows(data_dir, "scrapes") if row["page_text"] is not None
     }
-    found = {row.request_id: row.product_names for row in queries.shop_page_extraction(spark, data_dir).collect()}
+    found = {row.request_id: row.product_names for row in shop_page_extraction(spark, data_dir).collect()}
     in_bold = [
         (request_id, name) for request_id, page in pages.items() for name in re.findall(r"- \*\*(.+)\*\* now \$", page)
     ]
@@ -133,6 +136,6 @@ def test_extraction_finds_the_listed_products_on_home_pages(spark, data_dir):
 
 
 def test_every_captured_page_gets_an_answer(spark, data_dir):
-    answers = queries.page_product_extraction(spark, data_dir).collect()
+    answers = page_product_extraction(spark, data_dir).collect()
     assert len(answers) == len(read_rows(data_dir, "pages"))
     assert any(row.contact_page for row in answers)

@@ -1,24 +1,17 @@
 """The skew-safe plan shapes give what the plain ones give, and do split hot keys."""
 
-from __future__ import annotations
-
 import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyglass.plans.batches import at_least, at_most, whole_groups
-from tallyglass.plans.crosstabs import crosstabs
-from tallyglass.plans.ordered import Following, GroupOrder, GroupSum, MaxBefore, Previous, RunningSum, row_number
-from tallyglass.plans.quantiles import exact_quantiles
-from tallyglass.plans.ranking import top_k
-from tallyglass.plans.scratch import materialize, shared_root
-from tallyglass.plans.skew import HotKeys, salted_join
-from tests.support import assert_rows, at, plan_of, settings, table
+from tallyglass.operators.conversations import chat_sessions, episode_last_n
+from tallyglass.operators.insights import amount_quantiles, count_value_pairs
+from tallyglass.plans.skew import block_number, find_hot_keys, hot_key_salts, running_totals
+from tests.support import assert_rows, at, data_folder, plan_of, settings, table
 
 
 @pytest.fixture(scope="module")
@@ -42,66 +35,62 @@ def skewed(spark, rows):
 
 
 def test_only_large_keys_are_hot(skewed, tiny_tasks):
-    hot = HotKeys.find(skewed, ["key"])
-    assert {row.key for row in skewed.where(hot.is_hot()).collect()} == {"hot", None}
+    is_hot, _ = find_hot_keys(skewed, ["key"])
+    assert {row.key for row in skewed.where(is_hot).collect()} == {"hot", None}
 
 
 def test_small_and_empty_tables_have_no_hot_keys(skewed):
-    assert not HotKeys.find(skewed, ["key"])
-    assert not HotKeys.find(skewed.limit(0), ["key"])
+    assert find_hot_keys(skewed, ["key"])[1] == find_hot_keys(skewed.limit(0), ["key"])[1] == 0
+
+
+def test_blocks_are_few_even_and_in_order(skewed, tiny_tasks):
+    block = block_number(skewed, ["key"], ["position", "id"])
+    in_order = skewed.withColumn("block", block).orderBy("position", "id").collect()
+    sizes = Counter((row.key, row.block) for row in in_order if row.block)
+    assert {key for key, _ in sizes} == {"hot", None}
+    assert 6 <= len(sizes) <= 12 and max(sizes.values()) < 120
+    for key in ("hot", None):
+        blocks = [row.block for row in in_order if row.key == key]
+        assert blocks == sorted(blocks)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_scans_equal_plain_windows(skewed, tiny_tasks, keys):
-    order = GroupOrder.of(skewed, keys, ["position", "id"])
-    assert len(order.cuts) >= 4
-    number, value = F.col("id"), F.col("value")
-    scanned = order.scan(
-        skewed,
-        place=row_number(),
-        so_far=RunningSum(number),
-        total=GroupSum(number),
-        best=MaxBefore(value),
-        before=Previous(number),
-        after=Following(number),
-    )
-    window = Window.partitionBy(*keys).orderBy("position", "id")
-    assert_rows(scanned, skewed.select(
-        "*",
-        F.row_number().over(window),
-        F.sum(number).over(window),
-        F.sum(number).over(Window.partitionBy(*keys)),
-        F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1)),
-        F.lag(number).over(window),
-        F.lead(number).over(window),
+def test_running_totals_equal_plain_windows(skewed, either_plan, keys):
+    totals = running_totals(skewed, keys, ["position", "id"], place=F.lit(1), so_far=F.col("id"))
+    group = Window.partitionBy(*keys)
+    window = group.orderBy("position", "id")
+    assert_rows(totals, skewed.select(
+        "*", F.row_number().over(window), F.count("*").over(group), F.sum("id").over(window), F.sum("id").over(group)
     ))
 
 
 def test_a_group_is_cut_even_when_all_its_times_are_equal(spark, tiny_tasks):
     tied = table(spark, "ts timestamp_ntz, name string", [(at(microseconds=1), f"{no:03}") for no in range(200)])
-    order = GroupOrder.of(tied, [], ["ts", "name"])
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        placed = order.scan(tied, place=row_number()).withColumn("task", F.spark_partition_id()).collect()
+        numbered = running_totals(tied, [], ["ts", "name"], place=F.lit(1))
+        placed = numbered.withColumn("task", F.spark_partition_id()).collect()
     assert all(row.place == int(row.name) + 1 for row in placed)
     assert len({row.task for row in placed}) > 3
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_plain_join_and_spreads_the_hot_key(spark, skewed, tiny_tasks, how):
+def test_a_salted_join_equals_the_plain_join_and_spreads_the_hot_key(spark, skewed, tiny_tasks, how):
     names = table(spark, "key string, name string", [("hot", "a"), ("hot", "b"), ("key3", "c"), (None, "d")])
+    salt, every_salt = hot_key_salts(skewed, ["key"])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
-        joined = salted_join(skewed, names, ["key"], how)
-        assert_rows(joined, skewed.join(names, "key", how))
+        joined = skewed.withColumn("salt", salt).join(names.withColumn("salt", every_salt), ["key", "salt"], how)
+        assert_rows(joined.drop("salt"), skewed.join(names, "key", how))
         tasks = {row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == "hot"}
     assert len(tasks) > 3
 
 
-def test_salted_join_matches_keys_of_different_widths(spark, tiny_tasks):
-    many = table(spark, "key bigint, id int", [(7, no) for no in range(50)])
-    assert salted_join(many, table(spark, "key int", [(7,)]), ["key"]).count() == 50
+def test_salts_match_keys_of_different_widths(spark, tiny_tasks):
+    many, one = table(spark, "key bigint, id int", [(7, no) for no in range(50)]), table(spark, "key int", [(7,)])
+    salt, every_salt = hot_key_salts(many, ["key"])
+    assert many.withColumn("salt", salt).join(one.withColumn("salt", every_salt), ["key", "salt"]).count() == 50
 
 
-def test_exact_quantiles_equal_numpy(skewed, rows, either_plan):
+def test_exact_quantiles_equal_numpy(spark, tmp_path, rows, either_plan):
     shares = {"least": 0.0, "third": 1 / 3, "median": 0.5, "greatest": 1.0}
     groups = {key: [row[3] for row in rows if row[0] == key and row[3] is not None] for key, *_ in rows}
     expected = [
@@ -109,10 +98,11 @@ def test_exact_quantiles_equal_numpy(skewed, rows, either_plan):
         for key, values in groups.items()
         if values
     ]
-    assert_rows(exact_quantiles(skewed, ["key"], "value", shares), expected)
+    folder = data_folder(tmp_path, card_auths=("key string, position int, auth_id bigint, amount bigint", rows))
+    assert_rows(amount_quantiles(spark, folder, by="key", quantiles=shares), expected)
 
 
-def test_crosstabs_count_few_and_many_values(skewed, rows):
+def test_value_pairs_are_counted_for_few_and_many_values(skewed, rows):
     expected = []
     for (name_a, a), (name_b, b) in ((("key", 0), ("value", 3)), (("position", 1), ("id", 2))):
         cells = [(tuple(None if row[no] is None else str(row[no]) for no in (a, b)), row[3] == 1) for row in rows]
@@ -120,22 +110,16 @@ def test_crosstabs_count_few_and_many_values(skewed, rows):
         expected += [
             (name_a, x, name_b, y, n, flagged[x, y]) for (x, y), n in Counter(cell for cell, _ in cells).items()
         ]
-    assert_rows(crosstabs(skewed.coalesce(1), [("key", "value"), ("position", "id")], F.col("value") == 1), expected)
+    texts = skewed.select(
+        *[F.col(name).cast("string") for name in skewed.columns], F.col("value").eqNullSafe(1).alias("approved")
+    )
+    assert_rows(count_value_pairs(texts.coalesce(1), [("key", "value"), ("position", "id")]), expected)
 
 
-def test_top_k_limits_groups_before_the_shuffle(skewed):
-    after, before = plan_of(top_k(skewed, ["key"], ["id"], 3)).split("Exchange hashpartitioning")
+def test_the_last_events_are_limited_before_the_shuffle(spark, small_data_dir):
+    *_, after, before = plan_of(episode_last_n(spark, small_data_dir)).split("Exchange hashpartitioning")
     assert "WindowGroupLimit" in before and "WindowGroupLimit" in after
 
 
-def test_materialized_steps_live_in_the_shared_folder(spark, skewed):
-    stored = materialize(skewed)
-    assert all(shared_root(spark).removeprefix("file:") in path for path in stored.inputFiles())
-    assert_rows(stored, skewed)
-
-
-def test_batches_are_recut_without_losing_rows():
-    keys = list("aaabccccccde")
-    small = list(at_most([pa.record_batch({"key": keys})], 2))
-    assert [len(batch) for batch in at_least(small, 5)] == [6, 6]
-    assert ["".join(batch["key"].to_pylist()) for batch in whole_groups(small, "key")] == ["aaa", "b", "ccccccd", "e"]
+def test_without_hot_keys_nothing_is_carried_between_blocks(spark, small_data_dir):
+    assert "Join" not in plan_of(chat_sessions(spark, small_data_dir))

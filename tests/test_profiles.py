@@ -1,53 +1,51 @@
 """Profiles, sketches, associations and dataset onboarding."""
 
-from __future__ import annotations
-
 import bisect
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallyglass.jobs.datasets import onboard_dataset
-from tallyglass.operators import associations, profile
-from tallyglass.queries.insights import insight_narratives
-from tallyglass.queries.profiles import approx_column_profile, approx_top_merchants
+from tallyglass.operators import profiles
+from tallyglass.operators.insights import dimension_associations, insight_narratives
 from tallyglass.sources.schemas import MEASURES
-from tests.support import assert_rows, at, read_rows, table
+from tests.support import assert_rows, at, data_folder, read_rows
 
 NAN = float("nan")
 
 
-def test_profile_of_odd_columns(spark):
+def test_profile_of_odd_columns(spark, tmp_path):
     rows = [
         (0.0, "", at(days=67, hours=2, minutes=30, milliseconds=999), 1),
         (-0.0, " ", None, 1),
         (NAN, None, None, 2),
     ]
-    odd = table(spark, "`a.b` double, text string, ts timestamp_ntz, id int, unset boolean", rows)
+    schema = "`a.b` double, value string, ts timestamp_ntz, auth_id int, unset boolean"
     gap = "2025-03-09 02:30:00"
-    assert_rows(profile.column_profile(odd, ids=["id"]), [
+    assert_rows(profiles.column_profile(spark, data_folder(tmp_path, card_auths=(schema, rows))), [
         ("a.b", "double", 3, 0, 2, 0.0, 0.0, 0.0, 0.0, None, None),
-        ("text", "string", 3, 1, 2, None, None, None, None, "", " "),
+        ("value", "string", 3, 1, 2, None, None, None, None, "", " "),
         ("ts", "timestamp_ntz", 3, 2, 1, None, None, None, None, gap, gap),
-        ("id", "int", 3, 0, 2, *[None] * 6),
+        ("auth_id", "int", 3, 0, 2, *[None] * 6),
         ("unset", "boolean", 3, 3, 0, *[None] * 6),
     ])
 
 
-def test_histograms_of_constant_and_empty_columns(spark):
-    numbers = table(spark, "x double, same int, unset int", [(0.0, 7), (3.0, 7), (NAN, None)])
-    assert_rows(profile.histograms(numbers, numbers.columns, bins=3), [
+def test_histograms_of_constant_and_empty_columns(spark, tmp_path):
+    folder = data_folder(tmp_path, card_auths=("x double, same int, unset int", [(0.0, 7), (3.0, 7), (NAN, None)]))
+    assert_rows(profiles.column_histograms(spark, folder, columns=["x", "same", "unset"], bins=3), [
         ("x", 1, 0.0, 1.0, 1), ("x", 2, 1.0, 2.0, 0), ("x", 3, 2.0, 3.0, 1), ("same", 1, 7.0, 7.0, 2),
     ])
 
 
-def test_correlations_survive_huge_offsets_and_columns_constant_on_the_shared_rows(spark):
+def test_correlations_survive_huge_offsets_and_columns_constant_on_the_shared_rows(spark, tmp_path):
     x, y = np.random.default_rng(0).integers(0, 100, (2, 50)).astype(float)
     rows = [(a, b + 1e14, 0.1, 0.1, b) for a, b in zip(x.tolist(), y.tolist())] + [(NAN, None, 0.1, 5.0, 1e12)]
-    numbers = table(spark, "a double, far double, fixed double, locally_fixed double, outlier double, unset int", rows)
+    schema = "a double, far double, fixed double, locally_fixed double, outlier double, unset int"
+    correlations = profiles.column_correlations(spark, data_folder(tmp_path, risk_customers=(schema, rows)))
     coefficient = float(np.corrcoef(x, y)[0, 1])
-    assert_rows(associations.correlations(numbers, numbers.columns).where("column_a = 'a'").drop("column_a"), [
+    assert_rows(correlations.where(F.col("column_a") == "a").drop("column_a"), [
         ("far", 50, coefficient),
         ("fixed", 50, None),
         ("locally_fixed", 50, None),
@@ -56,13 +54,13 @@ def test_correlations_survive_huge_offsets_and_columns_constant_on_the_shared_ro
     ])
 
 
-def test_associations_range_from_none_to_perfect(spark):
+def test_associations_range_from_none_to_perfect(spark, tmp_path):
     rows = [("x", "p", "1", "k"), ("x", "p", "2", "k"), (None, "q", "1", "k"), (None, "q", "2", "k")]
-    found = associations.categorical_associations(
-        table(spark, "a string, b string, c string, d string", rows), list("abcd")
-    )
+    schema = "auth_id int, a string, b string, c string, d string"
+    numbered = [(no, *row) for no, row in enumerate(rows)]
+    found = dimension_associations(spark, data_folder(tmp_path, card_auths=(schema, numbered)), columns=list("abcd"))
     assert_rows(
-        found.where("column_a = 'a'"),
+        found.where(F.col("column_a") == "a"),
         [("a", "b", 2, 2, 4.0, 1.0), ("a", "c", 2, 2, 0.0, 0.0), ("a", "d", 2, 1, 0.0, None)],
     )
 
@@ -73,7 +71,7 @@ def test_the_approximate_profile_keeps_its_bounds(spark, data_dir):
         for period in ("all", f"{auth['auth_ts']:%Y-%m}"):
             for name, value in auth.items():
                 values[name, period] += [] if value is None else [value]
-    rows = approx_column_profile(spark, data_dir).collect()
+    rows = profiles.approx_column_profile(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(values)
     for row in rows:
         present = values[row.column_name, row.period]
@@ -92,7 +90,7 @@ def test_the_approximate_profile_keeps_its_bounds(spark, data_dir):
 def test_the_top_merchants_keep_their_bounds(spark, data_dir):
     auths = read_rows(data_dir, "card_auths")
     sizes = Counter(auth["merchant_id"] for auth in auths)
-    reported = {row.merchant_id: row for row in approx_top_merchants(spark, data_dir).collect()}
+    reported = {row.merchant_id: row for row in profiles.approx_top_merchants(spark, data_dir).collect()}
     assert {merchant for merchant, size in sizes.items() if size >= 0.005 * len(auths)} <= reported.keys()
     for merchant, row in reported.items():
         customers = len({auth["cust_xref_id"] for auth in auths if auth["merchant_id"] == merchant} - {None})
@@ -102,19 +100,24 @@ def test_the_top_merchants_keep_their_bounds(spark, data_dir):
 
 def test_onboarding_again_replaces_that_dataset_only(spark, tmp_path):
     library, rows = str(tmp_path), [(1, ""), (1, ""), (None, None), (2, "N/A")]
-    onboard_dataset(spark, table(spark, "id int, note string", rows), "kept", "id", library)
-    onboard_dataset(spark, table(spark, "id int, old string", rows), "replaced", "id", library)
-    onboard_dataset(spark, table(spark, "id int", []), "replaced", "id", library)
+
+    def onboard(schema, content, name, key):
+        upload = data_folder(tmp_path / "inbox", upload=(schema, content))
+        profiles.onboard_dataset(spark, upload, name, key, library)
+
+    onboard("id int, note string", rows, "kept a/ü", "id")
+    onboard("id int, old string", rows, "replaced", "id")
+    onboard("id int", [], "replaced", "id")
 
     assert_rows(spark.read.parquet(f"{library}/registry").drop("key_column", "location"), [
-        (4, 2, 1, 2, 0.75, 0.5, 0.625, "kept"), (0, 1, 0, 0, None, None, None, "replaced"),
+        (4, 2, 1, 2, 0.75, 0.5, 0.625, "kept a/ü"), (0, 1, 0, 0, None, None, None, "replaced"),
     ])
-    assert_rows(spark.read.parquet(f"{library}/data/kept"), rows)
+    assert_rows(spark.read.parquet(f"{library}/data/kept*"), rows)
     for name in ("metrics", "documents"):
         described = spark.read.parquet(f"{library}/{name}").select("dataset", "column_name").distinct()
-        assert_rows(described, [("kept", "id"), ("kept", "note"), ("replaced", "id")])
+        assert_rows(described, [("kept a/ü", "id"), ("kept a/ü", "note"), ("replaced", "id")])
     with pytest.raises(ValueError, match="no key column"):
-        onboard_dataset(spark, table(spark, "id int", []), "refused", "other", library)
+        onboard("id int", [], "refused", "other")
 
 
 def test_every_finding_and_file_gets_a_narrative(spark, data_dir):

@@ -1,16 +1,14 @@
 """Table comparison and cleanup on hand-written rows."""
 
-from __future__ import annotations
-
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyglass.jobs.reconcile import clean_up_table, reconcile_by_name, reconcile_tables, reconcile_to_csv
 from tallyglass.operators import reconcile
-from tallyglass.operators.schema_match import columns_by_name, columns_by_type
-from tests.support import assert_rows, table
+from tallyglass.operators.reconcile import reconcile_by_name, reconcile_tables, reconcile_to_csv
+from tests.support import assert_rows, data_folder, table
 
 NAN = float("nan")
 CUSTOMERS = "cust_xref_id bigint, cust_mkt_cd string, `net.val` double"
@@ -19,27 +17,31 @@ TARGET = [(1, "US", -0.0), (1, "US", None), (2, None, -6.0), (3, "DE", NAN), (No
 
 
 @pytest.fixture
-def tables(spark):
-    return table(spark, CUSTOMERS, SOURCE), table(spark, CUSTOMERS, TARGET)
+def folder(spark, tmp_path):
+    return data_folder(tmp_path, risk_customers=(CUSTOMERS, SOURCE), bureau_customers=(CUSTOMERS, TARGET))
+
+
+@pytest.fixture
+def tables(folder):
+    return f"{folder}/risk_customers.parquet", f"{folder}/bureau_customers.parquet"
 
 
 def test_repeated_keys_multiply_and_alerts_keep_the_sign_of_the_sum(spark, tables, either_plan):
     report = reconcile_tables(spark, *tables, "metrics", "report")
-    assert_rows(report.where("variable = 'net.val'"), [
+    assert_rows(report.where(F.col("variable") == "net.val"), [
         ("net.val", "double", "US", 3, 3, 2, 2, 1, -2 / 3, -3.0, 0.2, 1 / 3, -7 / 11),
         ("net.val", "double", "INTL", 3, 2, 2, 0, 1, -4.0, NAN, 0.0, 1.0, NAN),
     ])
-    assert_rows(spark.table("metrics").where("variable = 'cust_mkt_cd' AND segment = 'US'"), [
+    assert_rows(spark.table("metrics").where((F.col("variable") == "cust_mkt_cd") & (F.col("segment") == "US")), [
         ("cust_mkt_cd", "string", "US", 3, 3, 2, None, None, None, None),
     ])
 
 
-def test_a_key_repeated_on_both_sides_is_counted_and_never_paired(spark):
-    rows = spark.range(200_000).selectExpr("1L AS cust_xref_id", "'US' AS cust_mkt_cd", "id % 2 AS flag")
-    key, segment = "cust_xref_id", reconcile.market()
-    metrics = reconcile.compare_columns(rows, rows, columns_by_type(rows, rows), key, key, segment)
-    assert metrics.where("variable = 'flag'").first().src_zero_count == 20_000_000_000
-    mismatches = reconcile.value_mismatches(rows, rows, key, segment).where("variable = 'flag'")
+def test_a_key_repeated_on_both_sides_is_counted_and_never_paired(spark, tmp_path):
+    rows = ("cust_xref_id bigint, cust_mkt_cd string, flag bigint", [(1, "US", no % 2) for no in range(200_000)])
+    folder, is_flag = data_folder(tmp_path, risk_customers=rows, bureau_customers=rows), F.col("variable") == "flag"
+    assert reconcile.reconcile_report(spark, folder).where(is_flag).first().src_zero_count == 20_000_000_000
+    mismatches = reconcile.reconcile_value_mismatches(spark, folder).where(is_flag)
     assert_rows(mismatches, [("flag", "US", 40_000_000_000, 0, 0, 20_000_000_000, 1)])
 
 
@@ -48,32 +50,33 @@ def test_the_csv_report_is_one_replaced_file_with_zero_for_empty_counts(spark, t
         report = reconcile_to_csv(spark, *tables, str(tmp_path / "new" / "folder"), "customers")
     (file,) = tmp_path.glob("new/folder/customers.csv/*.csv")
     assert file.read_text().splitlines()[0] == ",".join(report.columns)
-    assert_rows(report.where("variable = 'cust_xref_id'").select("zero_alert"), [(0.0,), (0.0,)])
+    assert_rows(report.where(F.col("variable") == "cust_xref_id").select("zero_alert"), [(0.0,), (0.0,)])
 
 
 def test_by_name_measures_only_the_side_that_holds_numbers(spark, tmp_path):
-    src = table(spark, "a string, cust_mkt_cd string, paid decimal(5,2)", [("k", "US", Decimal("1.50"))])
-    trg = table(spark, "b string, paid string", [("k", "")])
+    paid = [("k", "US", Decimal("1.50"))]
+    src = data_folder(tmp_path / "src", part=("a string, cust_mkt_cd string, paid decimal(5,2)", paid))
+    trg = data_folder(tmp_path / "trg", part=("b string, paid string", [("k", "")]))
     metrics = reconcile_by_name(spark, src, trg, "a", "b", str(tmp_path / "metrics"))
     assert_rows(metrics, [("paid", "NUMERIC", "US", 1, 1, 1, 0, None, 1.5, None)])
     published = spark.read.parquet(str(tmp_path / "metrics_columns")).orderBy("position")
     assert [row.column_name for row in published.collect()] == metrics.columns
 
 
-@pytest.mark.parametrize("match_columns, target", [(columns_by_type, "a int"), (columns_by_name, "b string")])
-def test_tables_with_nothing_in_common_are_refused(spark, match_columns, target):
+@pytest.mark.parametrize("by_name, target", [(False, "a int"), (True, "b string")])
+def test_tables_with_nothing_in_common_are_refused(spark, by_name, target):
     with pytest.raises(ValueError, match="nothing to compare"):
-        match_columns(table(spark, "a string", []), table(spark, target, []))
+        reconcile.compare_columns(table(spark, "a string", []), table(spark, target, []), "a", "a", by_name=by_name)
 
 
-def test_null_keys_are_unmatched_on_both_sides(tables):
-    assert_rows(reconcile.unmatched_keys(*tables, "cust_xref_id"), [
+def test_null_keys_are_unmatched_on_both_sides(spark, folder):
+    assert_rows(reconcile.unmatched_keys(spark, folder), [
         ("src_only", None, 1), ("src_only", 4, 1), ("trg_only", None, 1), ("trg_only", 5, 1),
     ])
 
 
-def test_value_mismatches(tables, either_plan):
-    assert_rows(reconcile.value_mismatches(*tables, "cust_xref_id", reconcile.market()), [
+def test_value_mismatches(spark, folder, either_plan):
+    assert_rows(reconcile.reconcile_value_mismatches(spark, folder), [
         ("cust_mkt_cd", "US", 3, 1, 0, 0, 2),
         ("cust_mkt_cd", "INTL", 3, 0, 1, 2, 1),
         ("net.val", "US", 3, 1, 0, 1, 1),
@@ -81,24 +84,28 @@ def test_value_mismatches(tables, either_plan):
     ])
 
 
-def test_drift_sees_what_equal_means_hide(spark, either_plan):
+def test_drift_sees_what_equal_means_hide(spark, tmp_path, either_plan):
     schema = "x double, unused double"
-    src = table(spark, schema, [(0.0,), (-0.0,), (10.0,), (10.0,), (NAN,)])
-    trg = table(spark, schema, [(5.0, 1.0), (5.0,), (float("inf"),)])
-    assert_rows(reconcile.distribution_drift(src, trg), [("x", 4, 2, 0.5), ("unused", 0, 1, None)])
+    folder = data_folder(
+        tmp_path,
+        risk_customers=(schema, [(0.0,), (-0.0,), (10.0,), (10.0,), (NAN,)]),
+        bureau_customers=(schema, [(5.0, 1.0), (5.0,), (float("inf"),)]),
+    )
+    assert_rows(reconcile.reconcile_distribution_drift(spark, folder), [("x", 4, 2, 0.5), ("unused", 0, 1, None)])
 
 
 def test_cleanup_accounts_for_every_lost_value(spark, tmp_path):
     # The unreadable texts are made up for this test.
-    raw = table(spark, "price string, n string, day string, flag string", [
+    raw = [
         ("\xa0-1.005\t", "-7", "2024-02-29", "TRUE"),
         ("N/A", " ", None, ""),
         ("1e3", "2147483648", "2023-02-29", "yes"),
         ("999.995", "1.0", "2021-3-14", "true\nfalse"),
         ("n/a", "007", "2021-03-14", " False"),
-    ])
+    ]
+    folder = data_folder(tmp_path, raw=("price string, n string, day string, flag string", raw))
     types = {"price": "decimal(5,2)", "n": "int", "day": "date", "flag": "boolean"}
-    assert_rows(clean_up_table(spark, raw, str(tmp_path), types), [
+    assert_rows(reconcile.table_cleanup(spark, folder, folder, table="raw", types=types, keep=[]), [
         (Decimal("-1.01"), -7, date(2024, 2, 29), True, []),
         (None, None, None, None, []),
         (None, None, None, None, ["day", "flag", "n", "price"]),

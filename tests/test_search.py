@@ -1,18 +1,22 @@
 """Document search, question routing and text vectors."""
 
-from __future__ import annotations
-
 import math
+from hashlib import sha256
 
 import numpy as np
 import pytest
 
-from tallyglass.jobs.documents import answer_questions, embed_texts, index_documents, read_index
-from tallyglass.operators.embeddings import hashing_encoder, model_encoder
-from tallyglass.operators.search import question_words, search
-from tallyglass.queries import documents as queries
-from tallyglass.sources.tables import load
-from tests.support import assert_matches_sql, assert_rows, read_rows, table
+from tallyglass.operators.documents import (
+    answer_questions,
+    best_documents,
+    document_embedding,
+    document_search,
+    document_vector_search,
+    embed_texts,
+    index_documents,
+    question_words,
+)
+from tests.support import assert_matches_sql, assert_rows, read_rows, sql_of, table
 
 DOCUMENTS = "doc_id bigint, source string, text string"
 QUESTIONS = "item_id bigint, text string"
@@ -33,7 +37,8 @@ def index(spark, tmp_path_factory):
 
 def test_copies_tie_and_a_word_in_every_document_counts_for_nothing(spark, index):
     words = question_words(table(spark, QUESTIONS, [(1, "ÄPFEL äpfel saw!"), (2, "the"), (3, None)]))
-    assert_rows(search(read_index(spark, index), words).select("item_id", "place", "doc_id", "score"), [
+    postings, vocabulary = spark.read.parquet(f"{index}/postings"), spark.read.parquet(f"{index}/vocabulary")
+    assert_rows(best_documents(postings, vocabulary, words).select("item_id", "place", "doc_id", "score"), [
         (1, 1, 3, math.log(4) / 2), (1, 2, 1, math.log(2) / 4), (1, 3, 2, math.log(2) / 4),
     ])
 
@@ -48,26 +53,23 @@ def test_outcomes_are_routed_and_upserted(spark, index, tmp_path):
 
 
 def test_many_shards_and_question_blocks_give_the_same_ranking(spark, small_data_dir, tiny_tasks):
-    assert assert_matches_sql(
-        queries.document_search(spark, small_data_dir), queries.DOCUMENT_SEARCH_SQL, small_data_dir
-    )
+    assert assert_matches_sql(document_search(spark, small_data_dir), sql_of(document_search), small_data_dir)
 
 
 def test_a_text_is_embedded_only_once(spark, tmp_path):
     def embed(texts, run):
-        encoder = model_encoder(
-            "lengths", lambda: lambda batch: np.array([[len(text), run] for text in batch], np.float32)
-        )
-        return embed_texts(
-            spark, table(spark, "text string", [(text,) for text in texts]), str(tmp_path), encoder=encoder
-        )
+        def load_model():
+            return lambda batch: np.array([[len(text), run] for text in batch], np.float32)
+
+        rows = table(spark, "text string", [(text,) for text in texts])
+        return embed_texts(spark, rows, str(tmp_path), model_name="lengths", load_model=load_model)
 
     embed(["a", "a", " ", None], run=1)
     assert_rows(embed(["a", "bb"], run=2).select("embedding"), [([1.0, 1.0],), ([2.0, 2.0],)])
 
 
 def test_hashed_vectors_bring_texts_with_shared_words_together(spark, data_dir):
-    vectors = {row[:2]: np.array(row.embedding) for row in queries.document_embedding(spark, data_dir).collect()}
+    vectors = {row[:2]: np.array(row.embedding) for row in document_embedding(spark, data_dir).collect()}
     messages = {row["id"]: set(row["message"].lower().split()) for row in read_rows(data_dir, "memories")}
     assert {key[1] for key in vectors if key[0] == "memories"} == {no for no, words in messages.items() if words}
     first, *others = [no for no, words in messages.items() if words]
@@ -77,12 +79,14 @@ def test_hashed_vectors_bring_texts_with_shared_words_together(spark, data_dir):
     assert np.corrcoef(similarity, shared)[0, 1] > 0.7
 
 
-def test_vector_search_returns_the_most_similar_documents(spark, data_dir):
+def test_vector_search_returns_the_most_similar_documents(spark, data_dir, tmp_path):
+    found = document_vector_search(spark, data_dir, str(tmp_path)).collect()
+    vectors = dict(spark.read.parquet(str(tmp_path / "word-hash")).collect())
     questions, documents = (
-        {row[0]: row.embedding for row in hashing_encoder().encode(load(spark, data_dir, name).dropna()).collect()}
-        for name in ("benchmark", "documents")
+        {row[key]: vectors[sha256(row["text"].encode()).hexdigest()] for row in read_rows(data_dir, name)}
+        for name, key in (("benchmark", "item_id"), ("documents", "doc_id"))
     )
-    stored, found = np.array(list(documents.values())), queries.document_vector_search(spark, data_dir).collect()
+    stored = np.array(list(documents.values()))
     assert len(found) == 5 * len(questions)
     for item_id, place, doc_id, cosine in found:
         assert cosine == pytest.approx(np.dot(questions[item_id], documents[doc_id]), abs=1e-6)

@@ -1,7 +1,5 @@
 """Segment definitions against a plain recursive reading of the same trees."""
 
-from __future__ import annotations
-
 import json
 import operator
 import random
@@ -11,9 +9,7 @@ from itertools import combinations
 import pytest
 
 from tallyglass.operators import segments
-from tallyglass.operators.segment_rules import readable_rules, rule_nodes
-from tallyglass.queries import segments as queries
-from tests.support import assert_rows, read_rows, table, tuples
+from tests.support import assert_rows, data_folder, read_rows, tuples
 
 REQUESTS = "request_id bigint, portfolio_id bigint, payload string"
 COMPARISONS = {
@@ -85,7 +81,7 @@ def expected(data_dir):
 
 
 def test_membership(spark, data_dir, expected):
-    assert_rows(queries.segment_membership(spark, data_dir), member_rows(expected))
+    assert_rows(segments.segment_membership(spark, data_dir), member_rows(expected))
 
 
 def test_sizes(spark, data_dir, expected):
@@ -94,11 +90,11 @@ def test_sizes(spark, data_dir, expected):
     for segment, (portfolio, ids) in expected.items():
         count = sum(pair[0] == portfolio for pair in customers if None not in pair)
         rows.append((*segment, len(ids), count, len(ids) / count if count else None))
-    assert_rows(queries.segment_sizes(spark, data_dir), rows)
+    assert_rows(segments.segment_sizes(spark, data_dir), rows)
 
 
 def test_overlap(spark, data_dir, expected):
-    assert_rows(queries.segment_overlap(spark, data_dir), [
+    assert_rows(segments.segment_overlap(spark, data_dir), [
         (*a, *b, len(in_a & in_b), len(in_a & in_b) / len(in_a | in_b))
         for (a, (of_a, in_a)), (b, (of_b, in_b)) in combinations(sorted(expected.items()), 2)
         if of_a == of_b and in_a & in_b
@@ -112,10 +108,10 @@ def test_approval_rates(spark, data_dir, expected):
         if own := [auth for auth in auths.values() if auth["cust_xref_id"] in ids]:
             approved = sum(auth["approval_status"] == "approved" for auth in own)
             rows.append((*segment, len(own), sum(auth["is_fraud"] is True for auth in own), approved / len(own)))
-    assert_rows(queries.segment_approval_rates(spark, data_dir), rows)
+    assert_rows(segments.segment_approval_rates(spark, data_dir), rows)
 
 
-def test_random_trees_on_odd_customers(spark, either_plan):
+def test_random_trees_on_odd_customers(spark, tmp_path, either_plan):
     draw = random.Random(5)
     values = {
         "n": [None, 0, 3],
@@ -142,15 +138,17 @@ def test_random_trees_on_odd_customers(spark, either_plan):
         }
         for no in range(70)
     ]
-    people = table(spark, "cust_xref_id bigint, portfolio_id bigint, n int, x double, s string, b boolean", customers)
-    found = segments.members(segments.usable_segments(table(spark, REQUESTS, requests), people), people)
+    people = ("cust_xref_id bigint, portfolio_id bigint, n int, x double, s string, b boolean", customers)
+    folder = data_folder(tmp_path, segment_requests=(REQUESTS, requests), risk_customers=people)
+    found = segments.segment_membership(spark, folder)
     assert_rows(found, member_rows(members_of(requests, customers)))
 
 
-def test_nodes_mark_malformed_parts(spark):
+def test_nodes_mark_malformed_parts(spark, tmp_path):
     negation = '{"not": {"field": "a", "operator": "<", "value": [1.50, "é"]}}'
     definition = '{"segments": [{"conditions": [' + negation + ', {"any": 1}]}, 7]}'
-    assert_rows(rule_nodes(table(spark, REQUESTS, [(1, 1, definition), (2, 1, "{"), (3, 1, None), (4, 1, "[]")])), [
+    requests = [(1, 1, definition), (2, 1, "{"), (3, 1, None), (4, 1, "[]")]
+    assert_rows(segments.segment_rule_nodes(spark, data_folder(tmp_path, segment_requests=(REQUESTS, requests))), [
         (1, 1, "1", None, 0, "all", None, None, None),
         (1, 1, "1.1", "1", 1, "not", None, None, None),
         (1, 1, "1.1.1", "1.1", 2, "leaf", "a", "<", '[1.50,"é"]'),
@@ -159,7 +157,7 @@ def test_nodes_mark_malformed_parts(spark):
     ])
 
 
-def test_translation_word_for_word(spark):
+def test_translation_word_for_word(spark, tmp_path):
     definition = (
         '{"segments": [{"name": "bigSpenders_30d", "conditions": {"not": 1, "any": ['
         '{"field": "spend_amt", "operator": ">=", "value": 1.50},'
@@ -180,8 +178,8 @@ def test_translation_word_for_word(spark):
         None, "{", "[]", '{"segments": null}', '{"segments": [{}]}', '{"segments": [{"name": 1, "conditions": []}]}',
         payload(leaf(1, "=", 1)), payload({"field": "a", "operator": "="}),
     ]
-    requests = table(spark, REQUESTS, [(no, 1, text) for no, text in enumerate([definition, "{}", *malformed])])
-    assert_rows(readable_rules(requests), [
+    requests = [(no, 1, text) for no, text in enumerate([definition, "{}", *malformed])]
+    assert_rows(segments.segment_translation(spark, data_folder(tmp_path, segment_requests=(REQUESTS, requests))), [
         (0, True, readable), (1, True, '{"segments":[]}'), *[(no + 2, False, None) for no in range(len(malformed))],
     ])
 
@@ -193,9 +191,9 @@ def test_translations_and_nodes_describe_the_same_trees(spark, data_dir):
         return [(path, rules.get("type", "leaf")), *below]
 
     readable = {
-        request: json.loads(text) for request, ok, text in tuples(queries.segment_translation(spark, data_dir)) if ok
+        request: json.loads(text) for request, ok, text in tuples(segments.segment_translation(spark, data_dir)) if ok
     }
-    nodes = queries.segment_rule_nodes(spark, data_dir).select("request_id", "segment_no", "node_path", "node_type")
+    nodes = segments.segment_rule_nodes(spark, data_dir).select("request_id", "segment_no", "node_path", "node_type")
     assert len(readable) > 50
     assert_rows([node for node in tuples(nodes) if node[0] in readable], [
         (request, no, *node)
@@ -205,10 +203,13 @@ def test_translations_and_nodes_describe_the_same_trees(spark, data_dir):
     ])
 
 
-def test_trees_deeper_than_the_call_stack(spark):
+def test_trees_deeper_than_the_call_stack(spark, tmp_path):
     tree = '{"not":' * 3001 + json.dumps(leaf("n", ">", 1)) + "}" * 3001
-    requests = table(spark, REQUESTS, [(1, 1, '{"segments":[{"conditions":' + tree + "}]}")])
-    people = table(spark, "cust_xref_id bigint, portfolio_id bigint, n int", [(1, 1, 0), (2, 1, 2), (3, 1, None)])
-    assert readable_rules(requests).first().ok
-    assert rule_nodes(requests).count() == 3002
-    assert_rows(segments.members(segments.usable_segments(requests, people), people), [(1, 1, 1), (1, 1, 3)])
+    folder = data_folder(
+        tmp_path,
+        segment_requests=(REQUESTS, [(1, 1, '{"segments":[{"conditions":' + tree + "}]}")]),
+        risk_customers=("cust_xref_id bigint, portfolio_id bigint, n int", [(1, 1, 0), (2, 1, 2), (3, 1, None)]),
+    )
+    assert segments.segment_translation(spark, folder).first().ok
+    assert segments.segment_rule_nodes(spark, folder).count() == 3002
+    assert_rows(segments.segment_membership(spark, folder), [(1, 1, 1), (1, 1, 3)])

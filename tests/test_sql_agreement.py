@@ -1,20 +1,13 @@
-"""Every ready-made query that has a SQL statement beside it returns that statement's rows."""
-
-from __future__ import annotations
-
-import inspect
+"""Every job that has a SQL statement beside it returns that statement's rows."""
 
 import pytest
 
-from tallyglass.cli import ready_made_queries
-from tallyglass.queries import insights, profiles
-from tests.support import assert_matches_sql
+from tallyglass.__main__ import find_jobs
+from tallyglass.operators.insights import top_findings
+from tallyglass.operators.profiles import profile_documents
+from tests.support import assert_matches_sql, sql_of
 
-STATED = {
-    name: (query, sql)
-    for name, query in ready_made_queries().items()
-    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-}
+STATED = {name: (job, sql) for name, job in find_jobs().items() if (sql := sql_of(job))}
 # The square root in Cramer's V magnifies rounding near zero.
 TOLERANCES = {"dimension_associations": 1e-6}
 
@@ -26,16 +19,16 @@ def test_query_equals_its_sql(spark, data_dir, name):
 
 
 def test_top_findings_equal_their_sql_and_name_their_slice(spark, data_dir):
-    findings = insights.top_findings(spark, data_dir)
-    assert assert_matches_sql(findings.drop("hypothesis"), insights.TOP_SLICES_SQL, data_dir) == 10
+    findings = top_findings(spark, data_dir)
+    assert assert_matches_sql(findings.drop("hypothesis"), sql_of(top_findings, "top_slices"), data_dir) == 10
     for row in findings.collect():
         direction = "more" if row.rate > row.overall_rate else "less"
         assert all(word in row.hypothesis for word in (row.dimension, row.value or "null", direction))
 
 
 def test_profile_documents_equal_their_sql_and_state_their_value(spark, data_dir):
-    documents = profiles.profile_documents(spark, data_dir)
-    assert assert_matches_sql(documents.drop("text"), profiles.PROFILE_METRICS_SQL, data_dir) > 1000
+    documents = profile_documents(spark, data_dir)
+    assert assert_matches_sql(documents.drop("text"), sql_of(profile_documents, "profile_metrics"), data_dir) > 1000
     for row in documents.collect():
         assert all(word in row.text for word in (row.dataset, row.column_name, row.metric))
         assert float(row.text.rsplit(" ", 1)[1].rstrip(".")) == row.value

@@ -1,89 +1,78 @@
 """Tables take repeated, interrupted and out-of-order writes without losing or doubling rows."""
 
-from __future__ import annotations
-
-import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyglass.jobs.cache import cached_analysis
-from tallyglass.sources import database
-from tallyglass.sources.files import replace_csv, replace_json
-from tallyglass.sources.merged import MergedTable
-from tallyglass.sources.schemas import MEMORIES
-from tallyglass.sources.tables import append_new, first_seen, replace_dataset_rows, replace_table
-from tests.support import assert_rows, at, table, write_rows
+from tallyglass.operators.conversations import chat_turn_log
+from tallyglass.operators.insights import cached_analysis
+from tallyglass.operators.reconcile import reconcile_tables, reconcile_to_csv
+from tallyglass.sources.schemas import CHAT_REQUESTS
+from tallyglass.sources.storage import current_folders, ensure_checkpoint_dir, new_folder, next_version
+from tests.support import assert_rows, at, data_folder, table, write_rows
 
 COUNTS = "key string, n bigint"
 
 
-def add_up(rows):
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+def write_version(spark, folder, rows):
+    table(spark, COUNTS, rows).withColumn("bucket", F.col("key")).write.partitionBy("bucket").parquet(folder)
 
 
-def test_a_named_load_is_merged_once(spark, tmp_path, either_plan):
-    counts = MergedTable(spark, str(tmp_path), COUNTS, add_up)
-    assert counts.read().count() == 0
-    for load, rows in (("a/1", [("x", 1)]), ("b-2", [("x", 2), ("y", 5)]), ("a/1", [("x", 1)]), ("c", [("y", 1)])):
-        counts.merge(table(spark, COUNTS, rows), load)
-    assert_rows(counts.read(), [("x", 3), ("y", 6)])
+def current_rows(spark, path, partitions=None):
+    return spark.read.schema(COUNTS).parquet(*current_folders(spark, str(path), partitions))
 
 
-def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path, tiny_tasks):
-    latest = MergedTable.keyed_by(spark, str(tmp_path), COUNTS, ["key"])
-    latest.merge(spark.range(5000).selectExpr("md5(string(id)) AS key", "id AS n"))
-    for n in (-1, -2):
-        latest.merge(spark.range(1).selectExpr("md5('7') AS key", f"{n}L AS n"))
-    assert latest.superseded() == []
-    assert_rows(latest.read().agg(F.count("*"), F.min("n"), F.count_if(F.col("n").isin(7, -1))), [(5000, -2, 0)])
+def test_each_partition_is_read_from_its_newest_version_and_a_load_counts_once(spark, tmp_path):
+    assert current_rows(spark, tmp_path).count() == 0
+    for load, rows in (("a/1", [("x", 1)]), ("b-2", [("x", 3), ("y", 5)]), ("2", [("y", 6)]), ("none", [])):
+        write_version(spark, next_version(spark, str(tmp_path), load), rows)
+    assert next_version(spark, str(tmp_path), "a/1") is None
+    assert_rows(current_rows(spark, tmp_path), [("x", 3), ("y", 6)])
+    assert_rows(current_rows(spark, tmp_path, ["x", "z"]), [("x", 3)])
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
-    counts = MergedTable(spark, str(tmp_path), COUNTS, add_up)
-    counts.merge(table(spark, COUNTS, [("x", 1)]), "first")
+    write_version(spark, next_version(spark, str(tmp_path), "first"), [("x", 1)])
     # What a writer leaves behind when it stops before Spark has marked the folder complete.
-    write_rows(tmp_path / "0000000002-snapshot-second" / "part.parquet", COUNTS, [("x", 99)])
-    assert_rows(counts.read(), [("x", 1)])
-    counts.merge(table(spark, COUNTS, [("x", 2)]), "second")
-    assert_rows(counts.read(), [("x", 3)])
-
-
-def test_append_completes_a_partial_write(spark, tmp_path):
-    schema, path = "id bigint, ts timestamp_ntz", str(tmp_path / "log")
-    rows = [(no, at(days=67, hours=2, minutes=no, microseconds=no)) for no in range(6)]
-    append_new(table(spark, schema, rows[::2]), path, ["id"], near="ts")
-    for _ in range(2):
-        append_new(table(spark, schema, rows + rows), path, ["id"], near="ts")
-    assert_rows(spark.read.parquet(path), rows)
-
+    write_rows(tmp_path / "0000000002-second" / "bucket=x" / "part.parquet", COUNTS, [("x", 99)])
+    assert_rows(current_rows(spark, tmp_path), [("x", 1)])
+    write_version(spark, next_version(spark, str(tmp_path), "second"), [("x", 3)])
+    assert_rows(current_rows(spark, tmp_path), [("x", 3)])
 
-def test_a_row_belongs_to_the_first_load_that_brings_it(spark, tmp_path):
-    def keys_of(load, keys):
-        rows = table(spark, "key string", [(key,) for key in keys])
-        return sorted(row.key for row in first_seen(rows, str(tmp_path / "seen"), load, ["key"]).collect())
 
-    assert [keys_of("1", "aab"), keys_of("2", "bc"), keys_of("2", "bc")] == [["a", "b"], ["c"], ["c"]]
+def test_an_append_completes_a_partial_write(spark, tmp_path):
+    rows = [(no, "s", "u", at(days=67, hours=2, minutes=no, microseconds=no)) for no in range(6)]
+    for delivered in (rows[::2], rows + rows, rows + rows):
+        folder = data_folder(tmp_path, chat_requests=(CHAT_REQUESTS, delivered))
+        turns = chat_turn_log(spark, folder, folder)
+    assert_rows(turns.select("request_id", "ts"), [(row[0], row[3]) for row in rows])
 
 
-def test_replacing_a_dataset_leaves_the_others(spark, tmp_path):
-    for dataset, rows in (("a b/ü", [("x", 1)]), ("other", [("y", 2)]), ("gone", [("z", 3)]), ("gone", [])):
-        replace_dataset_rows(table(spark, COUNTS, rows), str(tmp_path), dataset)
-    assert_rows(spark.read.parquet(str(tmp_path)), [("x", 1, "a b/ü"), ("y", 2, "other")])
+def test_checkpoints_and_unnamed_outputs_live_in_the_shared_folder(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert ensure_checkpoint_dir(spark) == shared and shared in spark.sparkContext.getCheckpointDir()
+    assert new_folder(spark, "job").startswith(shared) and new_folder(spark, "job") != new_folder(spark, "job")
 
 
 def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    source = data_folder(tmp_path / "source", part=("cust_xref_id int, cust_mkt_cd string", [(1, "US")]))
     (tmp_path / "notes.txt").write_text("keep")
     for path in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(ValueError, match="not replaced"):
-            replace_table(spark.range(1), str(path))
+            reconcile_tables(spark, source, source, str(path), str(tmp_path / "report"))
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-@pytest.mark.parametrize("write", [replace_csv, replace_json])
-def test_text_formats_read_back_unchanged(spark, tmp_path, write):
-    rows = [(' a,"b"\nü ', 0.1 + 0.2), (None, float("nan")), ("c", float("-inf")), ("d", None)]
-    assert_rows(write(table(spark, "text string, number double", rows), str(tmp_path / "out")), rows)
+def test_a_csv_report_reads_back_unchanged(spark, tmp_path):
+    schema = 'cust_xref_id int, cust_mkt_cd string, ` a,"b"\nü ` double, nan double, low double'
+    source = data_folder(tmp_path / "source", part=(schema, [(1, "US", 0.1 + 0.2, float("nan"), float("-inf"))]))
+    assert_rows(reconcile_to_csv(spark, source, source, str(tmp_path), "report").select("variable", "src_mean"), [
+        ("cust_xref_id", 1.0),
+        ("cust_mkt_cd", None),
+        (' a,"b"\nü ', 0.1 + 0.2),
+        ("nan", float("nan")),
+        ("low", float("-inf")),
+    ])
 
 
 def test_the_cache_serves_only_complete_results_of_the_same_question_and_data(spark, tmp_path):
@@ -95,8 +84,8 @@ def test_the_cache_serves_only_complete_results_of_the_same_question_and_data(sp
         return rows.select(value.alias("total"))
 
     def ask(factor):
-        answer = cached_analysis(spark, str(tmp_path / "cache"), str(dataset), "total", total, factor=factor)
-        return answer.rows.first().total, answer.from_cache
+        rows, from_cache = cached_analysis(spark, str(tmp_path / "cache"), str(dataset), "total", total, factor=factor)
+        return rows.first().total, from_cache
 
     write_rows(dataset / "1.parquet", COUNTS, [("x", 1)])
     with pytest.raises(PySparkException):
@@ -105,41 +94,3 @@ def test_the_cache_serves_only_complete_results_of_the_same_question_and_data(sp
     write_rows(dataset / "2.parquet", COUNTS, [("x", 4)])
     assert [ask(1), ask(1)] == [(5, False), (5, True)]
     assert calls == [1, 1, 2, 1]
-
-
-class StatementChecker:
-    """Runs a ``DatabaseTable``'s statements in DuckDB, which shares their dialect."""
-
-    def __init__(self, spark):
-        self.spark, self.connection = spark, duckdb.connect()
-        self.execute = self.connection.execute
-
-    def append(self, rows, name):
-        # Twice, as after a task that was run again.
-        self.connection.register("loaded", rows.union(rows).toArrow())
-        self.execute(f"INSERT INTO {name} FROM loaded")
-
-    def read(self, name, _key):
-        return table(self.spark, MEMORIES, self.execute(f"FROM {name}").fetchall())
-
-
-def test_database_statements_upsert_by_key(spark):
-    checker = StatementChecker(spark)
-    memories = database.DatabaseTable(checker, "memories", MEMORIES, "id", required=["message"])
-    old, new = (1, "s", "u", "old", None, None), (1, "s", "u", " néw ", [0.5, -0.25], at(microseconds=1))
-    for rows in ([old, (2, "s", "u", "", None, None)], [new], [new]):
-        memories.merge(table(spark, MEMORIES, rows))
-    assert_rows(memories.read(), [new, (2, "s", "u", "", None, None)])
-    with pytest.raises(duckdb.ConstraintException):
-        memories.merge(table(spark, MEMORIES, [(3, "s", "u", None)]))
-    assert checker.execute("SELECT table_name FROM duckdb_tables()").fetchall() == [("memories",)]
-
-
-def test_database_settings_come_from_the_environment(spark, monkeypatch):
-    monkeypatch.delenv(database.URL_VARIABLE, raising=False)
-    assert database.Database.from_environment(spark) is None
-    # The address and password are made up for this test.
-    monkeypatch.setenv(database.URL_VARIABLE, "jdbc:postgresql://db.invalid/store")
-    monkeypatch.setenv(database.PASSWORD_VARIABLE, "made-up")
-    found = database.Database.from_environment(spark)
-    assert found.password == "made-up" and "made-up" not in repr(found)

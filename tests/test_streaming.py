@@ -1,7 +1,5 @@
 """Streams give the batch answer however they are batched, stopped and restarted."""
 
-from __future__ import annotations
-
 import json
 from collections.abc import Callable
 from functools import partial
@@ -9,20 +7,14 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from tallyglass.jobs.memory import read_store
-from tallyglass.operators.auth_events import parse_events
-from tallyglass.queries.chat import STREAM_CHAT_SESSIONS_SQL
-from tallyglass.queries.fraud import STREAM_FRAUD_FLAGS_SQL
-from tallyglass.queries.insights import STREAM_DECLINE_ALERTS_SQL, STREAM_WINDOW_METRICS_SQL
-from tallyglass.queries.memory import STREAM_MEMORY_SAVE_SQL
-from tallyglass.queries.topics import STREAM_AUTH_UPSERT_SQL, TOPIC_CONSUME_SQL, TOPIC_PUBLISH_SQL
 from tallyglass.sources.schemas import CARD_AUTHS, TOPIC_RECORDS
-from tallyglass.sources.streams import from_kafka
-from tallyglass.sources.tables import empty_table, load, table_path
+from tallyglass.sources.storage import current_folders
 from tallyglass.streaming import chat, payments, topics
-from tallyglass.streaming.runner import for_each_load
-from tests.support import assert_matches_sql, assert_rows, at, run_sql, table, write_rows
+from tallyglass.streaming.topics import from_kafka, parse_events
+from tests.support import assert_matches_sql, assert_rows, at, run_sql, sql_of, table, write_rows
 
 TOPIC = "auth-events"
 
@@ -41,23 +33,24 @@ def output(tmp_path):
 @pytest.fixture
 def deliver_with_a_crash(monkeypatch, data_dir, inbox):
     """Deliver a table in two overlapping parts. The job dies after storing the second, before noting that it did."""
+    for_each_batch = DataStreamWriter.foreachBatch
 
-    def dying(stream, store, *where):
-        def store_and_die(batch, load):
-            store(batch, load)
+    def dying(writer, store):
+        def store_and_die(batch, batch_id):
+            store(batch, batch_id)
             raise RuntimeError("lost")
 
-        return for_each_load(stream, store_and_die, *where)
+        return for_each_batch(writer, store_and_die)
 
-    def deliver(name: str, order: str, module, job: Callable) -> None:
-        rows = pq.read_table(table_path(data_dir, name))
+    def deliver(name: str, order: str, job: Callable) -> None:
+        rows = pq.read_table(f"{data_dir}/{name}.parquet")
         rows = rows.sort_by([(order, "ascending"), (rows.column_names[0], "ascending")])
         half = len(rows) // 2
         pq.write_table(rows[:half], f"{inbox}/first.parquet")
         job().awaitTermination()
         pq.write_table(rows[half - 50 :], f"{inbox}/second.parquet")
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
-            patch.setattr(module, "for_each_load", dying)
+            patch.setattr(DataStreamWriter, "foreachBatch", dying)
             job().awaitTermination()
         job().awaitTermination()
 
@@ -67,40 +60,39 @@ def deliver_with_a_crash(monkeypatch, data_dir, inbox):
 def test_a_consumer_group_resumes_and_a_new_one_starts_from_the_earliest(
     spark, data_dir, inbox, output, deliver_with_a_crash
 ):
-    deliver_with_a_crash(
-        "topic_records", "msg_value", topics, partial(topics.consume_topic, spark, inbox, TOPIC, "old", output)
-    )
+    job = partial(topics.consume_topic, spark, inbox, TOPIC, "old", output)
+    deliver_with_a_crash("topic_records", "msg_value", job)
     topics.consume_topic(spark, inbox, TOPIC, "new", output).awaitTermination()
     for group in ("old", "new"):
-        assert_matches_sql(topics.received_records(spark, TOPIC, group, output), TOPIC_CONSUME_SQL, data_dir)
+        received = spark.read.parquet(f"{output}/{group}/{TOPIC}/records")
+        assert_matches_sql(received, sql_of(topics.topic_consume), data_dir)
 
 
 def test_a_restarted_publisher_sends_each_row_once(spark, data_dir, inbox, output):
-    rows, broker = pq.read_table(table_path(data_dir, "card_auths")), f"{output}/broker"
+    rows, broker = pq.read_table(f"{data_dir}/card_auths.parquet"), f"{output}/broker"
     for number, part in enumerate((rows[:4000], rows[4000:], rows[:0])):
         pq.write_table(part, f"{inbox}/{number}.parquet")
         topics.publish_auths(spark, inbox, broker, TOPIC, f"{output}/checkpoint").awaitTermination()
     topics.consume_topic(spark, broker, TOPIC, "group", output).awaitTermination()
-    received = topics.received_records(spark, TOPIC, "group", output)
-    assert_matches_sql(received.selectExpr(f"'{TOPIC}' AS topic", "msg_key", "msg_value"), TOPIC_PUBLISH_SQL, data_dir)
+    received = spark.read.parquet(f"{output}/group/{TOPIC}/records").withColumn("topic", F.lit(TOPIC))
+    assert_matches_sql(received.select("topic", "msg_key", "msg_value"), sql_of(topics.topic_publish), data_dir)
 
 
 def test_states_and_quarantine_survive_a_crash_and_any_order(spark, data_dir, inbox, output, deliver_with_a_crash):
-    job = partial(payments.track_auth_states, spark, table_path(data_dir, "card_auths"), inbox, TOPIC, output)
-    deliver_with_a_crash("topic_records", "partition_id", payments, job)
-    assert_matches_sql(payments.auth_states(spark, output), STREAM_AUTH_UPSERT_SQL, data_dir)
-    invalid = parse_events(load(spark, data_dir, "topic_records").distinct()).where(
-        f"topic = '{TOPIC}' AND reason IS NOT NULL"
-    )
+    job = partial(topics.track_auth_states, spark, f"{data_dir}/card_auths.parquet", inbox, TOPIC, output)
+    deliver_with_a_crash("topic_records", "partition_id", job)
+    states = spark.read.parquet(*current_folders(spark, f"{output}/states"))
+    assert_matches_sql(states.drop("log_ts", "partition_id", "log_offset"), sql_of(topics.stream_auth_upsert), data_dir)
+    records = spark.read.parquet(f"{data_dir}/topic_records.parquet").where(F.col("topic") == TOPIC)
+    invalid = parse_events(records.distinct()).where(F.col("reason").isNotNull())
     columns = ("partition_id", "log_offset", "reason")
     assert_rows(spark.read.parquet(f"{output}/quarantine").select(*columns), invalid.select(*columns))
 
 
 def test_window_metrics_survive_a_crash(spark, data_dir, inbox, output, deliver_with_a_crash):
-    deliver_with_a_crash(
-        "card_auths", "received_ts", payments, partial(payments.track_window_metrics, spark, inbox, output)
-    )
-    assert_matches_sql(payments.window_metrics(spark, output), STREAM_WINDOW_METRICS_SQL, data_dir)
+    deliver_with_a_crash("card_auths", "received_ts", partial(payments.track_window_metrics, spark, inbox, output))
+    windows = spark.read.parquet(*current_folders(spark, f"{output}/windows"))
+    assert_matches_sql(windows, sql_of(payments.stream_window_metrics), data_dir)
     _, late = run_sql("SELECT DISTINCT auth_id FROM card_auths WHERE received_ts > auth_ts + INTERVAL 1 HOUR", data_dir)
     assert_rows(spark.read.parquet(f"{output}/late").select("auth_id"), late)
 
@@ -114,41 +106,41 @@ def test_a_clock_far_ahead_makes_no_other_row_late(spark, tmp_path, inbox, outpu
         write_rows(tmp_path / "inbox" / f"{number}.parquet", CARD_AUTHS, rows)
         query = payments.track_window_metrics(spark, inbox, output)
         query.awaitTermination()
-    assert payments.window_metrics(spark, output).count() == 8
+    assert spark.read.parquet(*current_folders(spark, f"{output}/windows")).count() == 8
     assert query.recentProgress[0].observedMetrics["arrivals"]["late_rows"] == 1
 
 
 def test_decline_alerts_survive_a_crash_and_any_order(spark, data_dir, inbox, output, deliver_with_a_crash):
-    deliver_with_a_crash("card_auths", "amount", payments, partial(payments.track_decline_alerts, spark, inbox, output))
-    assert_matches_sql(payments.decline_alerts(spark, output), STREAM_DECLINE_ALERTS_SQL, data_dir)
+    deliver_with_a_crash("card_auths", "amount", partial(payments.track_decline_alerts, spark, inbox, output))
+    assert_matches_sql(spark.read.parquet(f"{output}/alerts"), sql_of(payments.stream_decline_alerts), data_dir)
 
 
 def test_fraud_flags_survive_a_crash_and_any_order(spark, data_dir, inbox, output, deliver_with_a_crash):
-    job = partial(payments.flag_fraud, spark, inbox, table_path(data_dir, "fraud_rules"), output)
-    deliver_with_a_crash("card_auths", "cust_xref_id", payments, job)
-    assert_matches_sql(payments.fraud_flags(spark, output), STREAM_FRAUD_FLAGS_SQL, data_dir)
+    job = partial(payments.flag_fraud, spark, inbox, f"{data_dir}/fraud_rules.parquet", output)
+    deliver_with_a_crash("card_auths", "cust_xref_id", job)
+    assert_matches_sql(spark.read.parquet(f"{output}/flags"), sql_of(payments.stream_fraud_flags), data_dir)
 
 
 def test_open_sessions_survive_a_crash(spark, data_dir, inbox, output, deliver_with_a_crash):
-    deliver_with_a_crash("chat_requests", "logged_ts", chat, partial(chat.track_user_sessions, spark, inbox, output))
-    sessions = chat.user_sessions(spark, output)
-    assert_matches_sql(sessions.drop("closed"), STREAM_CHAT_SESSIONS_SQL, data_dir)
+    deliver_with_a_crash("chat_requests", "logged_ts", partial(chat.track_user_sessions, spark, inbox, output))
+    sessions = spark.read.parquet(*current_folders(spark, f"{output}/sessions"))
+    assert_matches_sql(sessions.drop("closed"), sql_of(chat.stream_chat_sessions), data_dir)
     closed = [row.closed for row in sessions.orderBy("last_activity").collect()]
     assert closed[0] and not closed[-1]
 
 
 def test_memories_are_saved_once_across_a_crash(spark, data_dir, inbox, output, deliver_with_a_crash):
     store = f"{output}/store"
-    load(spark, data_dir, "memories").write.parquet(store)
+    spark.read.parquet(f"{data_dir}/memories.parquet").write.parquet(store)
     deliver_with_a_crash(
         "chat_requests",
         "logged_ts",
-        chat,
         partial(chat.save_memory_stream, spark, inbox, store, f"{output}/checkpoint"),
     )
-    stored = read_store(spark, store)
+    stored = spark.read.parquet(store, mergeSchema=True)
     assert stored.select("id").distinct().count() == stored.count()
-    assert_matches_sql(stored.where("request_id IS NOT NULL").drop("id"), STREAM_MEMORY_SAVE_SQL, data_dir)
+    saved = stored.where(F.col("request_id").isNotNull()).select("request_id", *stored.drop("request_id", "id").columns)
+    assert_matches_sql(saved, sql_of(chat.stream_memory_save), data_dir)
 
 
 def test_only_one_well_typed_json_object_is_a_valid_event(spark):
@@ -178,9 +170,7 @@ def test_only_one_well_typed_json_object_is_a_valid_event(spark):
 
 
 def test_kafka_records_get_the_topic_schema(spark):
-    delivered = spark.sql("""
-        SELECT CAST(NULL AS BINARY) AS key, CAST('é' AS BINARY) AS value, 't' AS topic, 2 AS partition, 7L AS offset,
-               TIMESTAMP '2025-01-01 00:00:00Z' AS timestamp
-    """)
-    assert from_kafka(delivered).dtypes == empty_table(spark, TOPIC_RECORDS).dtypes
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    delivered = table(spark, schema, [(None, "é".encode(), "t", 2, 7, at())])
+    assert from_kafka(delivered).dtypes == table(spark, TOPIC_RECORDS, []).dtypes
     assert_rows(from_kafka(delivered), [(2, 7, "t", at(), None, "é")])

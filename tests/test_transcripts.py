@@ -1,12 +1,9 @@
 """Captions and subtitle files on hand-written rows."""
 
-from __future__ import annotations
-
-from tallyglass.jobs.subtitles import write_subtitles
-from tallyglass.operators import transcripts
-from tallyglass.sources.schemas import TIMED_TEXT
-from tests.support import assert_rows, table
+from tallyglass.operators.transcripts import caption_context, split_captions, transcript_windows, write_subtitles
+from tests.support import assert_rows, data_folder, table
 
+TIMED_TEXT = "rec_id bigint, seq bigint, start_s double, end_s double, text string"
 EIGHT = "a b\xa0c\td  e\nf g h"
 
 
@@ -15,7 +12,7 @@ def test_only_segments_that_are_both_wordy_and_long_are_split(spark):
         (1, 0, 0.0, 4.0, EIGHT), (1, 0, 0.0, 4.0, EIGHT), (1, 1, 4.0, 7.0, EIGHT), (1, 2, 7.0, 20.0, "a b c d e f g"),
         (1, 3, 1.0, 1.0, " "), (1, 4, 0.0, 9.0, ""), (1, 5, 0.0, 9.0, None),
     ])
-    assert_rows(transcripts.split_captions(transcripts.spoken_segments(segments)), [
+    assert_rows(split_captions(segments), [
         (1, 0, 0, 0.0, 2.0, "a b c d e"), (1, 0, 1, 2.0, 4.0, "f g h"), (1, 1, 0, 4.0, 7.0, EIGHT),
         (1, 2, 0, 7.0, 20.0, "a b c d e f g"), (1, 3, 0, 1.0, 1.0, " "),
     ])
@@ -36,9 +33,9 @@ def test_a_long_recording_keeps_its_order_in_the_file_and_the_result(spark, tmp_
     assert list(map(int, srt.splitlines()[2::4])) == list(range(-2999, 1))
 
 
-def test_context_crosses_blocks_but_never_recordings(spark, either_plan):
+def test_context_crosses_blocks_but_never_recordings(spark, tmp_path, either_plan):
     rows = [(1, no, 0.0, 1.0, str(no)) for no in range(40)] + [(2, 0, 0.0, 1.0, "alone")]
-    assert_rows(transcripts.caption_context(transcripts.split_captions(table(spark, TIMED_TEXT, rows))), [
+    assert_rows(caption_context(spark, data_folder(tmp_path, transcript_segments=(TIMED_TEXT, rows))), [
         (1, 1, "Current: 0\nNext: 1\n"),
         *[(1, no + 1, f"Previous: {no - 1}\nCurrent: {no}\nNext: {no + 1}\n") for no in range(1, 39)],
         (1, 40, "Previous: 38\nCurrent: 39\n"),
@@ -46,10 +43,10 @@ def test_context_crosses_blocks_but_never_recordings(spark, either_plan):
     ])
 
 
-def test_windows_end_with_the_whole_seconds_unless_the_tail_is_kept(spark):
+def test_windows_end_with_the_whole_seconds_unless_the_tail_is_kept(spark, tmp_path):
     words = [(5.0, "b"), (5.0, "b"), (4.999, "a"), (10.2, "tail"), (None, "x"), (1.0, ""), None]
     schema = "rec_id bigint, seq bigint, duration_s double, words array<struct<t: double, word: string>>"
-    segments = table(spark, schema, [(1, 0, 10.5, words)] * 2)
+    folder = data_folder(tmp_path, transcript_segments=(schema, [(1, 0, 10.5, words)] * 2))
     windows = [(1, 0, 5, "a", 1), (1, 5, 10, "b b", 2)]
-    assert_rows(transcripts.window_text(segments), windows)
-    assert_rows(transcripts.window_text(segments, keep_tail=True), [*windows, (1, 10, 15, "tail", 1)])
+    assert_rows(transcript_windows(spark, folder), windows)
+    assert_rows(transcript_windows(spark, folder, keep_tail=True), [*windows, (1, 10, 15, "tail", 1)])
