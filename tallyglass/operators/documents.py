@@ -45,7 +45,7 @@ OUTCOMES = "item_id bigint, route string, doc_id bigint, dataset string"
 # Neighbouring ids share a bucket of the outcome table, so a load of recent questions rewrites few of them.
 IDS_PER_BUCKET, BUCKETS = 10_000_000, 1024
 
-HASHED_DIMENSIONS = 256
+HASHING_MODEL, HASHED_DIMENSIONS = "word-hash", 256
 TEXTS_PER_MODEL_CALL = 256
 
 
@@ -271,7 +271,7 @@ def embed_texts(
     texts: DataFrame,
     store: str,
     *,
-    model_name: str = "word-hash",
+    model_name: str = HASHING_MODEL,
     load_model: Callable[[], Callable[[np.ndarray], np.ndarray]] | None = None,
 ) -> DataFrame:
     """Store a vector for each distinct non-blank ``text`` that has none yet, and return all of the model's vectors.
@@ -280,6 +280,8 @@ def embed_texts(
     and returns a function from texts to a matrix. Without it, a vector is the text's hashed word
     counts scaled to length 1, which matches shared words rather than meaning.
     """
+    if (load_model is None) != (model_name == HASHING_MODEL):
+        raise ValueError("give model_name and load_model together, so that different models' vectors never mix")
     path, schema = f"{store}/{folder_name(model_name)}", "text_id string, embedding array<float>"
     stored = spark.read.schema(schema).parquet(*find_paths(spark, path))
     missing = (

@@ -59,9 +59,9 @@ def rule_matches(
         return comparison
 
     def scan(page: list) -> DataFrame:
-        met = [F.when(reduce(operator.and_, map(holds, conditions)), rule_id) for rule_id, conditions in page]
-        rule_ids = F.array_compact(F.array(*met).cast("array<string>"))
-        return auths.select("auth_id", *columns, F.explode(rule_ids).alias("rule_id"))
+        tests = [reduce(operator.and_, map(holds, conditions)).alias(rule_id) for rule_id, conditions in page]
+        tested = auths.unpivot(["auth_id", *columns], tests or [F.lit(False).alias("no_rules")], "rule_id", "is_met")
+        return tested.where(F.col("is_met")).drop("is_met")
 
     remaining = rules.where(F.size("conditions") > 0).select("rule_id", "conditions").toLocalIterator()
     matches = scan(list(islice(remaining, rules_per_scan)))

@@ -145,7 +145,7 @@ def count_value_pairs(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
             }
             yield pa.record_batch(columns)
 
-    def count_in_large_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
@@ -157,7 +157,7 @@ def count_value_pairs(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
 
     return (
         rows.select(*names, "approved")
-        .mapInArrow(count_in_large_batches, "pair_no int, value_a string, value_b string, auths bigint, approved bigint")
+        .mapInArrow(count_partition, "pair_no int, value_a string, value_b string, auths bigint, approved bigint")
         .groupBy("pair_no", "value_a", "value_b")
         .agg(F.sum("auths").alias("auths"), F.sum("approved").alias("approved"))
         .select(

@@ -209,6 +209,7 @@ def chat_context(spark: SparkSession, data_dir: str, *, template: str = CONTEXT_
     in_block = Window.partitionBy("session_id", "block")
     earlier_blocks = Window.partitionBy("session_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before_block = F.sort_array(F.flatten(F.collect_list("newest").over(earlier_blocks)), asc=False)
+    # One row per block of a hot session: a few per shuffle partition at most, so it can be broadcast.
     carried = (
         timeline.where(F.col("block") > 0)
         .withColumn("age", F.row_number().over(in_block.orderBy(F.desc("episode_id"))))

@@ -257,7 +257,9 @@ def fraud_model(
     scores.write.parquet(f"{folder}/scores")
     scores = spark.read.schema(scores.schema).parquet(f"{folder}/scores")
 
-    card = area_under_roc(scores).withColumns({"train_before": F.lit(train_before), "settings": F.lit(settings_of(model))})
+    card = area_under_roc(scores).select(
+        "auc", F.lit(train_before).alias("train_before"), F.lit(settings_of(model)).alias("settings")
+    )
     card.write.json(f"{folder}/card")
     auc = spark.read.schema(card.schema).json(f"{folder}/card").select("auc").scalar()
     return scores.select("auth_id", F.col("label").cast("boolean").alias("is_fraud"), "probability", auc.alias("auc"))

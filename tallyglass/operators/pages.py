@@ -185,7 +185,7 @@ def page_product_extraction(spark: SparkSession, data_dir: str, *, prompt: str =
     body = F.regexp_replace(F.regexp_replace("markup", BLOCK_TAG, "\n"), HEAD, "$1 ")
     texts = (
         spread(pages.select("page_id", "url", "html"))
-        .withColumn("markup", F.translate(F.regexp_replace("html", INVISIBLE, "$1 "), "\r\n", "  "))
+        .withColumn("markup", F.regexp_replace(F.regexp_replace("html", INVISIBLE, "$1 "), r"[\r\n]", " "))
         .select(
             "page_id",
             "url",
@@ -204,7 +204,7 @@ def shop_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id",
         "website_url",
         F.col("user_prompt").alias("prompt"),
-        F.translate("page_text", "*#`", "").alias("text"),
+        F.regexp_replace("page_text", "[*#`]", "").alias("text"),
         F.regexp_extract_all("page_text", F.lit(MARKDOWN_LINK), 0).alias("links"),
     )
     # Copies are dropped last, when the pages have shrunk to their facts.

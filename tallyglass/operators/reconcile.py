@@ -156,6 +156,8 @@ def reconcile_tables(
     A table is a Parquet path if it contains a slash, and else a name in the catalog. Both outputs
     are rebuilt in full, so a rerun also repairs a run that stopped between the two.
     """
+    if {metrics_table, report_table} & {source, target} or metrics_table == report_table:
+        raise ValueError("the metrics and the report each need a table of their own")
     src = spark.read.parquet(source) if "/" in source else spark.table(source)
     trg = spark.read.parquet(target) if "/" in target else spark.table(target)
 
@@ -222,6 +224,8 @@ def reconcile_by_name(
 
     The report's column list is published beside it, as the table ``<result_table>_columns``.
     """
+    if result_table in (source, target):
+        raise ValueError("the result needs a table of its own")
     src = spark.read.parquet(source) if "/" in source else spark.table(source)
     trg = spark.read.parquet(target) if "/" in target else spark.table(target)
 

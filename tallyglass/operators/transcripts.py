@@ -95,6 +95,7 @@ def caption_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
     order = F.struct("seq", "chunk_no")
     blocks = Window.partitionBy("rec_id").orderBy("block")
+    # One row per block of a hot recording: a few per shuffle partition at most, so it can be broadcast.
     edges = (
         captions.where(F.col("block") > 0)
         .groupBy("rec_id", "block")

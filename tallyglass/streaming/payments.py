@@ -151,7 +151,7 @@ def track_decline_alerts(spark: SparkSession, source: str, output: str, *, every
             arrived = batch.distinct().withColumn("batch", F.lit(batch_id).cast("long"))
             seen = spark.read.schema(arrived.schema).parquet(*find_paths(spark, ledger))
             recent = seen.where(F.col("day") >= first_day)
-            arrived.join(recent, "auth_id", "left_anti").write.mode("append").parquet(ledger)
+            arrived.join(recent, "auth_id", "left_anti").write.mode("append").partitionBy("batch").parquet(ledger)
 
             fresh = spark.read.schema(arrived.schema).parquet(ledger).where(F.col("batch") == batch_id)
             daily = (

@@ -113,3 +113,8 @@ def test_cleanup_accounts_for_every_lost_value(spark, tmp_path):
         (None, 7, date(2021, 3, 14), False, ["price"]),
     ])
     assert_rows(spark.read.parquet(str(tmp_path / "lost_values")), [("price", 3), ("n", 2), ("day", 2), ("flag", 2)])
+
+
+def test_a_report_never_replaces_a_compared_table(spark, tables):
+    with pytest.raises(ValueError, match="of their own"):
+        reconcile_tables(spark, *tables, tables[0], "report")
