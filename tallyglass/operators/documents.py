@@ -1,8 +1,8 @@
 """Answering questions from stored documents: by their words (tf-idf), and by their vectors.
 
-The questions are the texts of the table ``benchmark``. A word's weight in a document is its share of
-the document's words times ln(documents / documents holding it), and a document's score for a
-question sums the weights of the question's distinct words.
+Unless a job says otherwise, the questions are the texts of the table ``benchmark``. A word's weight
+in a document is its share of the document's words times ln(documents / documents holding it), and a
+document's score for a question sums the weights of the question's distinct words.
 
 Common words tie nearly every question to nearly every document, so the two are never joined row by
 row. Documents are dealt into shards and questions into blocks; a task scores one block against one
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyglass.functions.text import WHITE_SPACE
+from tallyglass.operators.profiles import DATASET_IDS, profile_documents
 from tallyglass.plans.neighbours import nearest_neighbours
 from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING
 from tallyglass.sources.storage import (
@@ -105,8 +106,10 @@ def best_documents(postings: DataFrame, vocabulary: DataFrame, words: DataFrame,
     limit = int(spark.conf.get(POSTINGS_SETTING, TASK_POSTINGS))
     sizes = terms.groupBy("word", "documents").count().agg(F.sum("count"), F.sum("documents")).first()
     term_count, posting_count = (size or 1 for size in sizes)
-    blocks = math.ceil(term_count / limit)
-    shards = max(math.ceil(posting_count / limit), math.ceil(spark.sparkContext.defaultParallelism / blocks))
+    blocks, shards = math.ceil(term_count / limit), math.ceil(posting_count / limit)
+    # Where that leaves cores idle, the larger side is cut further.
+    spare = math.ceil(spark.sparkContext.defaultParallelism / (blocks * shards))
+    blocks, shards = (blocks * spare, shards) if term_count > posting_count else (blocks, shards * spare)
 
     terms = terms.withColumn("first_task", F.pmod(F.hash("item_id"), F.lit(blocks)) * shards)
     first_task, shard = F.col("first_task"), F.pmod(F.hash("doc_id"), F.lit(shards))
@@ -207,6 +210,36 @@ def document_search_feedback(
     )
 
 
+def profile_document_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = TOP_DOCUMENTS
+) -> DataFrame:
+    """Find, for each question put to the assistant, the dataset columns whose stored profiles match it best.
+
+    This is how the assistant learns which dataset a question is about. A column's document is all
+    of its profile sentences, and ties go to the first dataset and column by name.
+    """
+    library = output or new_folder(spark, "library")
+    requests = spark.read.parquet(f"{data_dir}/chat_requests.parquet")
+    sentences = profile_documents(spark, data_dir, library, datasets=list(DATASET_IDS))
+
+    # One row per column of the datasets, so one task can number them and every task can hold them.
+    columns = (
+        sentences.groupBy(F.col("dataset").alias("source"), "column_name")
+        .agg(F.array_join(F.sort_array(F.collect_list("text")), " ").alias("text"))
+        .withColumn("doc_id", F.row_number().over(Window.orderBy("source", "column_name")).cast("long"))
+    )
+    index = f"{library}/index"
+    index_documents(spark, columns, index)
+    postings, vocabulary = spark.read.parquet(f"{index}/postings"), spark.read.parquet(f"{index}/vocabulary")
+
+    words = question_words(requests.select(F.col("request_id").alias("item_id"), F.col("message").alias("text")))
+    return (
+        best_documents(postings, vocabulary, words, k)
+        .join(F.broadcast(columns), "doc_id")
+        .select(F.col("item_id").alias("request_id"), "place", F.col("source").alias("dataset"), "column_name", "score")
+    )
+
+
 def answer_questions(spark: SparkSession, questions: DataFrame, index: str, results: str) -> DataFrame:
     """Route questions by a stored index, upsert their outcomes in a versioned table, and return all outcomes so far.
 

@@ -3,6 +3,9 @@
 Each job keeps its models in a *registry* folder with one folder per version: the Spark ML pipeline
 under ``model``, and its settings and held-out quality under ``card``. The card is written last, so
 a version without one is an unfinished attempt.
+
+An *example* has a ``label`` of 0 or 1, its categories as text columns, and its numbers in the array
+``numbers``, whose column metadata gives their count as ``size``.
 """
 
 import json
@@ -27,6 +30,7 @@ from tallyglass.sources.schemas import DIMENSIONS, MEASURES
 from tallyglass.sources.storage import ensure_checkpoint_dir, find_paths, folder_name, new_folder, next_version
 
 VALIDATE_FROM, TEST_FROM = "2025-05-01", "2025-06-01"
+RULES_VERSION = "2025.06"
 # The label, identifiers and free text of the customer table.
 NOT_CHURN_FEATURES = ("churned", "cust_xref_id", "account_ref", "portfolio_id", "employer_name", "agent_note")
 
@@ -42,6 +46,8 @@ REGRESSION_PASSES = 15
 PROBABILITY_DECIMALS = 6
 
 RULES = "rule_id string, model_version string, conditions array<string>, confidence double, support bigint"
+# A rule is named by its model version and the number of its leaf.
+RULE_ID = "%s-r%02d"
 # A branch or a leaf in a tree's own description, indented by its depth.
 TREE_LINE = re.compile(r"(?m)^  ( *)(?:(?:If|Else) \(feature (\d+) (<=|>|in|not in) \{?(.*?)\}?\)|Predict: .*)$")
 
@@ -184,7 +190,7 @@ def fraud_rule_mining(
     data_dir: str,
     output: str | None = None,
     *,
-    version: str = "2025.06",
+    version: str = RULES_VERSION,
     train_before: str = TEST_FROM,
     max_depth: int = 5,
     min_support: int = 20,
@@ -229,7 +235,7 @@ def fraud_rule_mining(
         .groupBy("leaf")
         .agg(F.avg("label").alias("confidence"), F.count("*").alias("support"))
         .select(
-            F.format_string("%s-r%02d", F.lit(version), leaf + 1).alias("rule_id"),
+            F.format_string(RULE_ID, F.lit(version), leaf + 1).alias("rule_id"),
             F.lit(version).alias("model_version"),
             F.get(F.array(*leaves), leaf).alias("conditions"),
             "confidence",
@@ -240,6 +246,39 @@ def fraud_rule_mining(
     return spark.read.schema(RULES).parquet(f"{folder}/rules")
 
 
+def mined_rule_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    version: str = RULES_VERSION,
+    train_before: str = TEST_FROM,
+) -> DataFrame:
+    """Check a version's mined rules on the labelled payments after its training period, before they go live.
+
+    ``lift`` is a rule's fraud share on those payments over the fraud share of all of them.
+    """
+    output = output or new_folder(spark, "fraud-rules")
+    rules = fraud_rule_mining(spark, data_dir, output, version=version, train_before=train_before)
+    model = PipelineModel.load(f"{output}/{folder_name(version)}/model")
+    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet").where(
+        F.col("is_fraud").isNotNull() & (F.col("auth_ts") >= F.lit(train_before).cast("timestamp_ntz"))
+    )
+
+    later = payment_examples(auths, F.col("is_fraud"))
+    outcomes = (
+        score(model, later, "leaf", "label")
+        .groupBy(F.format_string(RULE_ID, F.lit(version), F.col("leaf").cast("int") + 1).alias("rule_id"))
+        .agg(F.count("*").alias("later_support"), F.count_if(F.col("label") == 1).alias("later_frauds"))
+    )
+    return (
+        rules.join(outcomes, "rule_id", "left")
+        .fillna(0, ["later_support", "later_frauds"])
+        .withColumn("later_confidence", F.try_divide("later_frauds", "later_support"))
+        .withColumn("lift", F.try_divide("later_confidence", later.select(F.avg("label")).scalar()))
+    )
+
+
 def fraud_model(
     spark: SparkSession, data_dir: str, output: str | None = None, *, train_before: str = TEST_FROM
 ) -> DataFrame:
@@ -338,7 +377,8 @@ def decline_model_selection(
         return model, dict(area_under_roc(score(model, held_out, "split", "label"), ["split"]).take(2))
 
     with ThreadPoolExecutor() as pool:
-        trials = dict(zip(learners, pool.map(inheritable_thread_target(spark)(try_out), learners.values())))
+        runs = [pool.submit(inheritable_thread_target(spark)(try_out), learner) for learner in learners.values()]
+    trials = {name: run.result() for name, run in zip(learners, runs)}
     validation = {name: auc.get("validation") for name, (_, auc) in trials.items()}
     chosen = max(validation, key=lambda name: -1 if validation[name] is None else validation[name])
 

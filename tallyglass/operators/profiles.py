@@ -148,7 +148,8 @@ def profile_documents(
 
     # The datasets are independent, so one uses the cluster while another waits for its last tasks.
     with ThreadPoolExecutor() as pool:
-        return reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(spark)(document), datasets))
+        runs = [pool.submit(inheritable_thread_target(spark)(document), name) for name in datasets]
+    return reduce(DataFrame.unionByName, [run.result() for run in runs])
 
 
 def onboard_dataset(
@@ -205,8 +206,8 @@ def dataset_onboarding(spark: SparkSession, data_dir: str, output: str | None =
         return onboard_dataset(spark, f"{data_dir}/{name}.parquet", name, key, library, ids=other_ids)
 
     with ThreadPoolExecutor() as pool:
-        entries = pool.map(inheritable_thread_target(spark)(onboard), DATASET_IDS)
-        return reduce(DataFrame.unionByName, entries).drop("key_column", "location")
+        runs = [pool.submit(inheritable_thread_target(spark)(onboard), name) for name in DATASET_IDS]
+    return reduce(DataFrame.unionByName, [run.result() for run in runs]).drop("key_column", "location")
 
 
 def column_histograms(

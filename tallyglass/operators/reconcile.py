@@ -82,11 +82,8 @@ def compare_columns(
     for side, table in (("src", src), ("trg", trg)):
         numbers = {field.name for field in table.schema if isinstance(field.dataType, T.NumericType)}
         measured[side] = [name for name in numeric if name in numbers]
-        cells = [
-            F.col(quoted(name)).cast("double") if name in measured[side] else F.when(F.isnotnull(quoted(name)), 1.0)
-            for name in columns
-        ]
-        readings[side] = F.array(*cells).alias("readings")
+        cells = [quoted(name) if name in measured[side] else F.when(F.isnotnull(quoted(name)), 1.0) for name in columns]
+        readings[side] = F.array(*cells).cast("array<double>").alias("readings")
     segment = F.when(F.col(quoted(market_code)) == HOME_MARKET, HOME_MARKET).otherwise(OTHER_MARKET).alias("segment")
     src_rows = src.select(F.col(quoted(src_key)).alias("key"), segment, readings["src"]).where(F.isnotnull("key"))
     trg_rows = trg.select(F.col(quoted(trg_key)).alias("key"), readings["trg"]).where(F.isnotnull("key"))

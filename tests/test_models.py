@@ -57,6 +57,16 @@ def test_mined_rules_partition_the_training_rows_and_rank_later_fraud(spark, lar
     assert auc_of(labelled.is_fraud[~training], scores[~training]) >= 0.7
 
 
+def test_mined_rules_are_scored_on_exactly_the_later_rows_that_meet_them(spark, large_data_dir, auths):
+    later = auths[auths.is_fraud.notna() & (auths.auth_ts >= JUNE)]
+    rules = models.mined_rule_scores(spark, large_data_dir).collect()
+    assert sum(rule.later_support for rule in rules) == len(later)
+    for rule in rules:
+        frauds = later.is_fraud[meets(later, rule.conditions)]
+        assert (rule.later_support, rule.later_frauds) == (len(frauds), frauds.sum())
+        assert rule.lift == (pytest.approx(frauds.mean() / later.is_fraud.mean()) if len(frauds) else None)
+
+
 def test_rules_also_cover_values_too_rare_to_be_told_apart(spark, tmp_path):
     banks = [(f"common{no % 255}", True) for no in range(510)] + [(f"rare{no}", False) for no in range(100)]
     rows = [

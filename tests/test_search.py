@@ -1,6 +1,8 @@
 """Document search, question routing and text vectors."""
 
 import math
+import re
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
@@ -14,6 +16,7 @@ from tallyglass.operators.documents import (
     document_vector_search,
     embed_texts,
     index_documents,
+    profile_document_search,
     question_words,
 )
 from tests.support import assert_matches_sql, assert_rows, read_rows, sql_of, table
@@ -56,6 +59,27 @@ def test_many_shards_and_question_blocks_give_the_same_ranking(spark, small_data
     assert assert_matches_sql(document_search(spark, small_data_dir), sql_of(document_search), small_data_dir)
 
 
+def test_questions_find_the_columns_that_scoring_every_profile_finds(spark, small_data_dir, tmp_path):
+    def words_of(text):
+        return re.findall(r"[^\W_]+", (text or "").lower())
+
+    found = profile_document_search(spark, small_data_dir, str(tmp_path))
+    profiles = defaultdict(Counter)
+    for row in spark.read.parquet(str(tmp_path / "documents")).collect():
+        profiles[row.dataset, row.column_name].update(words_of(row.text))
+    holders = Counter(word for counts in profiles.values() for word in counts)
+
+    expected = []
+    messages = {row["request_id"]: row["message"] for row in read_rows(small_data_dir, "chat_requests")}
+    for request_id, message in messages.items():
+        idf = {word: math.log(len(profiles) / holders[word]) for word in words_of(message) if word in holders}
+        scores = {key: sum(own[word] * idf[word] for word in idf) / own.total() for key, own in profiles.items()}
+        best = sorted((key for key in scores if scores[key] > 0), key=lambda key: (-round(scores[key], 9), key))
+        expected += [(request_id, place, *key, scores[key]) for place, key in enumerate(best[:5], 1)]
+    assert len(expected) > 100
+    assert_rows(found, expected)
+
+
 def test_a_text_is_embedded_only_once(spark, tmp_path):
     def embed(texts, run):
         def load_model():
