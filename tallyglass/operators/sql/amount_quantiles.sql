@@ -1,3 +1,4 @@
+-- Exact quantiles of the amount per merchant category.
 WITH auths AS (SELECT DISTINCT * FROM card_auths)
 SELECT merchant_category, count(*) AS auths,
     quantile_cont(amount::DOUBLE, 0.25) AS p25, quantile_cont(amount::DOUBLE, 0.5) AS p50,

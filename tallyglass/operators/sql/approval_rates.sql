@@ -1,3 +1,4 @@
+-- The approval rate overall, per dimension value and per pair of them.
 WITH decided AS (
     SELECT DISTINCT *, (approval_status = 'approved')::INT AS ok FROM card_auths WHERE approval_status IS NOT NULL
 ), cells AS (

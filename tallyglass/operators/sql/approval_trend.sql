@@ -1,3 +1,4 @@
+-- Each merchant's monthly approval rate, its change and its three-month mean.
 WITH decided AS (
     SELECT DISTINCT *, (approval_status = 'approved')::INT AS ok FROM card_auths WHERE approval_status IS NOT NULL
 ), monthly AS (

@@ -1,3 +1,4 @@
+-- The offers below half of a product's median price.
 WITH answers AS (SELECT DISTINCT ON (request_id) * FROM scrapes), accepted AS (
     FROM answers WHERE status = 'completed' AND coalesce(error, '') = '' AND result IS NOT NULL
 ), latest AS (

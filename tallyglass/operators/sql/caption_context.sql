@@ -1,3 +1,4 @@
+-- Each caption between its neighbours.
 SELECT rec_id, row_number() OVER cues AS cue_no,
     concat('Previous: ' || lag(text) OVER cues || chr(10), 'Current: ' || text || chr(10),
             'Next: ' || lead(text) OVER cues || chr(10)) AS context

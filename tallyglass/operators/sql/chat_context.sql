@@ -1,3 +1,4 @@
+-- The recalled memories and recent events in the prompt of each question.
 WITH requests AS (SELECT DISTINCT ON (request_id) * FROM chat_requests), distances AS (
     SELECT request_id, m.id AS memory_id, m.message, m.ts < r.ts AS is_earlier,
         r.embedding::DOUBLE[] AS a, m.embedding::DOUBLE[] AS b, list_distance(a, b) AS distance

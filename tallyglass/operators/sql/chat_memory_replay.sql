@@ -1,3 +1,4 @@
+-- What each question recalls, and whether it is saved, when all are replayed in turn.
 WITH requests AS (SELECT DISTINCT ON (request_id) * FROM chat_requests), candidates AS (
     SELECT * REPLACE (coalesce(user_id, 'anonymous') AS user_id, regexp_replace(message,
         '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g') AS message)

@@ -1,3 +1,4 @@
+-- Each request's session and turn number per user.
 WITH requests AS (SELECT DISTINCT ON (request_id) * FROM chat_requests), paused AS (
     SELECT *, (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY user_id ORDER BY ts, request_id)) / 1e6
         AS idle_seconds

@@ -1,3 +1,4 @@
+-- Each valid question with the assistant's final response.
 WITH requests AS (SELECT DISTINCT ON (request_id) * FROM chat_requests)
 SELECT request_id, session_id, ts, message AS user_message,
     replace(CASE step.route WHEN 'FINISH' THEN step.answer WHEN 'QUESTION' THEN step.question ELSE step.task END,

@@ -1,3 +1,4 @@
+-- Pearson's coefficient of every two numeric customer columns.
 WITH names AS (
     SELECT name FROM (
         SELECT column_name AS name, ordinal_position::INT AS position,

@@ -1,3 +1,4 @@
+-- Twenty equal-width bins of each payment measure.
 WITH numbers AS (
     SELECT name, x, min(x) OVER (PARTITION BY name) AS lo, max(x) OVER (PARTITION BY name) AS hi
     FROM (SELECT name, TRY_CAST(value AS DOUBLE) AS x FROM (

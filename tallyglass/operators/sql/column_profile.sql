@@ -1,3 +1,4 @@
+-- Counts, range and moments of every column of the payment table.
 SELECT name AS column_name, type AS data_type, count(k0) AS row_count, count(k0) - count(value) AS nulls,
     count(DISTINCT if(type = 'double' AND value = '-0.0', '0.0', value)) AS distinct_values,
     min(x) AS min_value, max(x) AS max_value, avg(x) AS mean, stddev_samp(x) AS stddev,

@@ -1,3 +1,4 @@
+-- Failure rates of cross-border and other payments per category, widest gap first.
 WITH decided AS (
     SELECT DISTINCT *, (approval_status = 'approved')::INT AS ok FROM card_auths WHERE approval_status IS NOT NULL
 ), rates AS (

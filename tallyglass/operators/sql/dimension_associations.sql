@@ -1,3 +1,4 @@
+-- Chi-square and Cramer's V of every two categorical payment columns.
 WITH auths AS (SELECT DISTINCT * FROM card_auths), cells AS (FROM (
     FROM (SELECT auth_id AS k0, COLUMNS(*)::VARCHAR FROM auths)
     UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(lambda c: c NOT SIMILAR TO 'k[0-9]')))

@@ -1,3 +1,4 @@
+-- Each question's five best documents by tf-idf.
 WITH occurrences AS (
     SELECT doc_id, source, unnest(regexp_extract_all(lower(text), '[\pL\pN]+')) AS word FROM documents
 ), weights AS MATERIALIZED (

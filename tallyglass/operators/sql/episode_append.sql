@@ -1,3 +1,4 @@
+-- The events that the supervisor's steps add to the episodic log.
 WITH requests AS (SELECT DISTINCT ON (request_id) * FROM chat_requests), steps AS (SELECT *, unnest(steps) AS step,
     generate_subscripts(steps, 1) AS k FROM requests), events AS (
     SELECT request_id, 2 * k - 1 AS event_no, session_id, ts, 'user' AS role, message FROM steps

@@ -1,3 +1,4 @@
+-- Each session's last five events as text, and its newest message.
 WITH sessions AS (SELECT session_id FROM episodes UNION SELECT session_id FROM chat_requests), logs AS (
     SELECT session_id, count(*) AS events, last(role ORDER BY episode_id) AS last_role,
         last(message ORDER BY episode_id) AS last_message,

@@ -1,3 +1,4 @@
+-- Each fraud rule's matches, confidence and recall.
 WITH auths AS (SELECT DISTINCT * FROM card_auths), conditions AS (
     SELECT rule_id, needed, unnest(regexp_extract(text, '(?s)^([^ ]*) ([^ ]*) (.*)$', ['name', 'symbol', 'literal']))
     FROM (SELECT rule_id, len(conditions) AS needed, unnest(conditions) AS text FROM fraud_rules)

@@ -1,3 +1,4 @@
+-- The ten most frequent values of each text column of the payment table.
 SELECT name AS column_name, row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, value)::INT AS place, value,
     count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY name) AS share
 FROM (

@@ -1,3 +1,4 @@
+-- The questions that are new to the memory store, with their ids.
 SELECT request_id, (SELECT coalesce(max(id), 0) FROM memories) + row_number() OVER (ORDER BY request_id) AS id,
     session_id, user_id, message, embedding, ts
 FROM (

@@ -1,3 +1,4 @@
+-- The last known link of each site and channel.
 WITH answers AS (SELECT DISTINCT ON (request_id) * FROM scrapes), accepted AS (
     FROM answers WHERE status = 'completed' AND coalesce(error, '') = '' AND result IS NOT NULL
 ), latest AS (

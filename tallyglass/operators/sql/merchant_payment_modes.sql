@@ -1,3 +1,4 @@
+-- Each site's current ways to pay, and how many sites accept each.
 WITH answers AS (SELECT DISTINCT ON (request_id) * FROM scrapes), accepted AS (
     FROM answers WHERE status = 'completed' AND coalesce(error, '') = '' AND result IS NOT NULL
 ), latest AS (

@@ -1,3 +1,4 @@
+-- Fraud per category, by whether the merchant showed a refund policy at the time.
 WITH answers AS (SELECT DISTINCT ON (request_id) * FROM scrapes), accepted AS (
     FROM answers WHERE status = 'completed' AND coalesce(error, '') = '' AND result IS NOT NULL
 ), latest AS (

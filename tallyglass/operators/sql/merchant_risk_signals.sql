@@ -1,3 +1,4 @@
+-- Six warning signs of a fraudulent shop, per site.
 WITH answers AS (SELECT DISTINCT ON (request_id) * FROM scrapes), accepted AS (
     FROM answers WHERE status = 'completed' AND coalesce(error, '') = '' AND result IS NOT NULL
 ), latest AS (

@@ -1,3 +1,4 @@
+-- The facts and the Markdown report of each site.
 WITH answers AS (SELECT DISTINCT ON (request_id) * FROM scrapes), accepted AS (
     FROM answers WHERE status = 'completed' AND coalesce(error, '') = '' AND result IS NOT NULL
 ), latest AS (

@@ -1,3 +1,4 @@
+-- The document that answers each question, or else the dataset to analyse.
 WITH occurrences AS (
     SELECT doc_id, source, unnest(regexp_extract_all(lower(text), '[\pL\pN]+')) AS word FROM documents
 ), weights AS MATERIALIZED (

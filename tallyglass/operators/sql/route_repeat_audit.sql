@@ -1,3 +1,4 @@
+-- The runs of steps that were routed to one assistant.
 WITH requests AS (SELECT DISTINCT ON (request_id) * FROM chat_requests), steps AS (SELECT *, unnest(steps) AS step,
     generate_subscripts(steps, 1) AS k FROM requests), islands AS (
     SELECT request_id, session_id, step.route, k,

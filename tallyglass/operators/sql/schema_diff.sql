@@ -1,3 +1,4 @@
+-- The columns of both customer tables side by side, and how each can be compared.
 WITH columns AS (
     SELECT name, s.position AS src_position, t.position AS trg_position, s.type AS src_type, t.type AS trg_type,
         if(regexp_matches(lower(name), 'amt|cnt|id|score|val'), 'NUMERIC', 'CATEGORICAL') AS class_by_name

@@ -1,3 +1,4 @@
+-- The sessions of each browser token, as one load of all requests gives them.
 WITH requests AS (SELECT DISTINCT ON (request_id) * FROM chat_requests)
 SELECT session_id, min(ts) AS started, max(ts) AS last_activity, count(*) AS requests
 FROM (

@@ -1,3 +1,4 @@
+-- The SRT text of each recording.
 WITH cues AS (
     SELECT rec_id, text, row_number() OVER (PARTITION BY rec_id ORDER BY seq, chunk_no) AS cue_no,
         list_transform([start_s, end_s], lambda t: printf(

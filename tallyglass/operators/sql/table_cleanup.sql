@@ -1,3 +1,4 @@
+-- The copy's raw text columns in their declared types, with the columns lost in each row.
 WITH stated AS (
     SELECT cust_xref_id,
         nullif(nullif(regexp_replace(employer_name, '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g'), ''),

@@ -1,3 +1,4 @@
+-- The ten dimension values whose approval rate stands out most, without the findings' wording.
 WITH decided AS (
     SELECT DISTINCT *, (approval_status = 'approved')::INT AS ok FROM card_auths WHERE approval_status IS NOT NULL
 ), cells AS (

@@ -1,3 +1,4 @@
+-- Recognised words in fixed five-second windows.
 WITH segments AS (SELECT DISTINCT ON (rec_id, seq) * FROM transcript_segments), heard AS (
     SELECT rec_id, seq, duration_s, unnest(words, recursive := true), generate_subscripts(words, 1) AS position
     FROM segments

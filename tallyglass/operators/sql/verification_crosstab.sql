@@ -1,3 +1,4 @@
+-- Verification results per verification method and decline message.
 WITH auths AS (SELECT DISTINCT * FROM card_auths)
 SELECT verification_method, decline_message, count(*) FILTER (verification_status = 'passed') AS passed,
     count(*) FILTER (verification_status = 'failed') AS failed, count(*) - passed - failed AS other,

@@ -1,3 +1,4 @@
+-- Each category's daily payment count and its z-score.
 WITH auths AS (SELECT DISTINCT * FROM card_auths), grid AS (
     SELECT merchant_category,
         unnest((SELECT generate_series(min(auth_ts)::DATE, max(auth_ts)::DATE, INTERVAL 1 DAY) FROM auths))::DATE

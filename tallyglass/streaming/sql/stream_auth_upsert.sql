@@ -1,3 +1,4 @@
+-- Each authorization's state after all valid status changes.
 WITH auths AS (SELECT DISTINCT * FROM card_auths), messages AS (
     SELECT *, if(json_valid(msg_value), msg_value, NULL)::JSON AS body FROM topic_records WHERE topic = 'auth-events'
 ), versions AS (

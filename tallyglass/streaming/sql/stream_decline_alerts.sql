@@ -1,3 +1,4 @@
+-- Each processor's daily failure rate against the week before.
 WITH decided AS (
     SELECT DISTINCT *, (approval_status = 'approved')::INT AS ok FROM card_auths WHERE approval_status IS NOT NULL
 ), daily AS (

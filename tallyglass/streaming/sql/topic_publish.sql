@@ -1,3 +1,4 @@
+-- One JSON message for each authorization row.
 SELECT 'auth-events' AS topic, NULL::VARCHAR AS msg_key,
     printf('{"auth_id":%d,"event_ts":"%s","merchant_id":%d,"processor":%s,"approval_status":%s,"amount":%s}',
             auth_id, strftime(auth_ts, '%Y-%m-%dT%H:%M:%S'), merchant_id,

@@ -116,6 +116,14 @@ def test_a_late_request_joins_two_stored_sessions(spark, tmp_path, either_plan):
     assert_rows(load("everything again", 0, 30, 60, 91), joined)
 
 
+def test_a_session_moves_to_the_month_that_it_runs_into_and_older_months_stay_untouched(spark, tmp_path):
+    late_february, march = at(days=59, minutes=-10), at(days=59, minutes=20)
+    for name, rows in (("winter", [request(1, at()), request(2, late_february)]), ("spring", [request(3, march)])):
+        sessions = conversations.update_sessions(spark, table(spark, CHAT_REQUESTS, rows), str(tmp_path), name)
+    assert_rows(sessions, [("s", at(), at(), 1), ("s", late_february, march, 2)])
+    assert len(list(tmp_path.glob("sessions/*/month=2025-01-01"))) == 1
+
+
 def test_episodes_are_appended_once_and_after_the_existing_ones(spark, tmp_path):
     requests = [request(1, at(minutes=1), message="b", steps=[None]), request(2, message="a", steps=[step("x")])]
     folder = data_folder(
