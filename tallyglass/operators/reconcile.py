@@ -99,6 +99,8 @@ def compare_columns(
         is_measured = ~F.col("column_no").isin([no for no, name in enumerate(columns) if name not in measured[side]])
         totals[side] = (
             rows.withColumn("salt", salt)
+            # Spark estimates an array as one element wide, and without the hint would broadcast these rows.
+            .hint("merge")
             .join(partner_counts.withColumn("salt", every_salt), ["key", "salt"])
             .select("segment", partners, F.posexplode_outer("readings").alias("column_no", "value"))
             .groupBy("segment", "column_no")
@@ -342,7 +344,9 @@ def reconcile_value_mismatches(
 
     salt, every_salt = hot_key_salts(src_rows.select("key").union(trg_rows.select("key")), ["key"])
     repeated = trg_rows.groupBy("key").count().where(F.col("count") > 1).checkpoint().withColumn("salt", every_salt)
-    src_rows, trg_rows = src_rows.withColumn("salt", salt), trg_rows.withColumn("salt", salt)
+    # Spark estimates an array as one element wide, and without the hints would broadcast these rows.
+    src_rows = src_rows.withColumn("salt", salt).hint("merge")
+    trg_rows = trg_rows.withColumn("salt", salt).hint("merge")
 
     same, lost, gained, changed = range(4)
 

@@ -260,8 +260,11 @@ def match_segments(requests: DataFrame, customers: DataFrame) -> tuple[DataFrame
     salt, every_salt = hot_key_salts(rows, ["portfolio_id"])
     rules = segments.withColumn("steps", F.transform("steps", with_slots)).withColumn("salt", every_salt)
     matches = (
-        spread(rows)
-        .withColumn("salt", salt)
+        rows.withColumn("salt", salt)
+        # A fixed number of partitions is not coalesced, which suits rows that are small but costly to judge.
+        .repartition(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")), "portfolio_id", "salt")
+        # Both sides grow with the business, and Spark would underestimate their arrays and broadcast one.
+        .hint("merge")
         .join(rules, ["portfolio_id", "salt"])
         .where(F.aggregate("steps", F.lit(0), follow) == MEMBER)
         .select("portfolio_id", "request_id", "segment_no", "cust_xref_id")

@@ -5,8 +5,8 @@ of output that Spark's writers cannot: files with a name of their own.
 
 Plain Parquet cannot be updated in place, so a table that takes upserts is *versioned*::
 
-    sessions/0000000001-january/bucket=0, bucket=1, ..., _SUCCESS
-    sessions/0000000002-february/bucket=1, _SUCCESS
+    catalog/0000000001-january/bucket=0, bucket=1, ..., _SUCCESS
+    catalog/0000000002-february/bucket=1, _SUCCESS
 
 A load writes the partitions that it touches to a new version, which counts once Spark has marked it
 with ``_SUCCESS``. A job that stops half-way therefore leaves the table as it was. There may be one

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.operators import reconcile
 from tallyglass.operators.reconcile import reconcile_by_name, reconcile_tables, reconcile_to_csv
-from tests.support import assert_rows, data_folder, table
+from tests.support import assert_rows, data_folder, plan_of, table
 
 NAN = float("nan")
 CUSTOMERS = "cust_xref_id bigint, cust_mkt_cd string, `net.val` double"
@@ -45,6 +45,11 @@ def test_a_key_repeated_on_both_sides_is_counted_and_never_paired(spark, tmp_pat
     assert_rows(mismatches, [("flag", "US", 40_000_000_000, 0, 0, 20_000_000_000, 1)])
 
 
+def test_the_wide_rows_are_never_broadcast(spark, tables):
+    src, trg = map(spark.read.parquet, tables)
+    assert plan_of(reconcile.compare_columns(src, trg, "cust_xref_id", "cust_xref_id")).count("SortMergeJoin [key") == 2
+
+
 def test_the_csv_report_is_one_replaced_file_with_zero_for_empty_counts(spark, tables, tmp_path):
     for _ in range(2):
         report = reconcile_to_csv(spark, *tables, str(tmp_path / "new" / "folder"), "customers")
