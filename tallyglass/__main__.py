@@ -51,6 +51,8 @@ SETTINGS = {
     "spark.app.name": "tallyglass",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile a longer method, and wide tables and long rule lists would make such methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams and repeated loads run the same plans again, and should find their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression dominates planning time on wide tables.

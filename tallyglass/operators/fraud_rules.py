@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyglass.functions.text import quoted
-from tallyglass.plans.skew import running_totals
+from tallyglass.plans.skew import running_totals, spread
 
 COMPARISONS = {
     "==": operator.eq,
@@ -96,7 +96,7 @@ def fraud_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.read.parquet(f"{data_dir}/fraud_rules.parquet")
 
     counts = (
-        rule_matches(auths, rules, "is_fraud")
+        rule_matches(spread(auths), rules, "is_fraud")
         .distinct()
         .groupBy("rule_id")
         .agg(
@@ -128,7 +128,7 @@ def fraud_version_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     month = F.trunc(F.col("auth_ts").cast("date"), "month").alias("month")
     flags = (
-        rule_matches(auths, rules, month, "is_fraud", "amount")
+        rule_matches(spread(auths), rules, month, "is_fraud", "amount")
         .join(rules.select("rule_id", "model_version"), "rule_id")
         .drop("rule_id")
         .distinct()
