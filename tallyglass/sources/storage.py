@@ -13,9 +13,10 @@ with ``_SUCCESS``. A job that stops half-way therefore leaves the table as it wa
 writer at a time, and old partitions are left to the storage's retention rules.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -25,18 +26,23 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The environment variable that names the checkpoint folder of local sessions that were started without one.
+LOCAL_CHECKPOINT_VARIABLE = "TALLYGLASS_LOCAL_CHECKPOINT_DIR"
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``DataFrame.checkpoint`` at the folder that ``spark.checkpoint.dir`` names, and return that folder.
 
-    Checkpoints must outlive any executor, so only a local session may fall back on a temporary folder.
+    Checkpoints must outlive any executor, so a cluster has to name one. A local session without
+    the setting takes the folder from the environment, or else uses one in its warehouse.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not shared and not context.master.startswith("local"):
+        if not shared and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tallyglass-"))
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+        context.setCheckpointDir(shared or os.environ.get(LOCAL_CHECKPOINT_VARIABLE, in_warehouse))
     return shared or context.getCheckpointDir()
 
 
@@ -92,6 +98,23 @@ def next_version(spark: SparkSession, table: str, load: str | None = None) -> st
     return f"{table}/{max(numbers, default=0) + 1:010d}-{name}"
 
 
+def arrow_address(spark: SparkSession, path: str) -> str:
+    """The address under which tasks open, through PyArrow, what Spark calls ``path``."""
+    file_system, location = _hadoop_path(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://")
+
+
+@contextmanager
+def whole_file(folder_address: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file that gets its name only when it is complete, which makes it safe to run a task again."""
+    file_system, root = FileSystem.from_uri(folder_address)
+    file_system.create_dir(root)
+    draft = f"{root}/.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
+        yield stream
+    file_system.move(draft, f"{root}/{name}")
+
+
 def write_named_files(pieces: DataFrame, folder: str) -> DataFrame:
     """Write or replace one file per ``name`` from its rows' text or bytes in ``content``, in order of ``place``.
 
@@ -100,18 +123,13 @@ def write_named_files(pieces: DataFrame, folder: str) -> DataFrame:
     ``name`` and ``bytes``, in the returned table ``<folder>_files``.
     """
     spark = pieces.sparkSession
-    hadoop, location = _hadoop_path(spark, folder)
-    address = hadoop.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://")
+    address = arrow_address(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(address)
-        file_system.create_dir(root)
         rows = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["content"]))
         for name, own_rows in groupby(rows, itemgetter(0)):
-            draft = f"{root}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
+            with whole_file(address, folder_name(name)) as stream:
                 size = sum(stream.write(content.as_buffer()) for _, content in own_rows)
-            file_system.move(draft, f"{root}/{folder_name(name)}")
             yield pa.record_batch({"name": [folder_name(name)], "bytes": [size]})
 
     listing = f"{folder.rstrip('/')}_files"
