@@ -130,13 +130,14 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.nd
     """The bin and the offset of each item, placed in turn by the sum-of-squares rule (Csirik et al., 2006).
 
     With N(g) open bins that have a gap of g, an item goes where the sum of all N(g)^2 becomes smallest;
-    a full bin is closed and no longer counts. Of equally good places it takes the tightest.
+    a full bin is closed and no longer counts. Of equally good places it takes the tightest. A new bin
+    is opened only when no other has room: the input is finite, so spare gaps would never be filled.
     """
     # What the sum gains when a bin arrives at a gap, and when one leaves it. New bins come from the gap `capacity`.
     nowhere = 1 << 30
     arriving = np.ones(capacity + 1, np.int32)
     leaving = np.full(capacity + 1, nowhere, np.int32)
-    arriving[0] = leaving[capacity] = 0
+    arriving[0], leaving[capacity] = 0, nowhere // 2
     open_bins: list[list[int]] = [[] for _ in range(capacity)]
     bins, offsets, opened = [], [], 0
 
