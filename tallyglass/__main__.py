@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyglass.operators import (
-    audio,
     conversations,
     documents,
     fraud_rules,
@@ -40,7 +39,6 @@ MODULES = (
     merchants,
     pages,
     transcripts,
-    audio,
     topics,
     payments,
     chat,
