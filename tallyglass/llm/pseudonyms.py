@@ -166,14 +166,15 @@ def _ssn(value: str, permute: Permutation) -> str | None:
 
 
 def _phone(value: str, permute: Permutation) -> str | None:
-    """The country stays. A North American area code does not begin with 0 or 1."""
+    """The country stays. An area code that begins with 0 or 1 counts only after + or in brackets, and gets another such."""
     digits = _digits(value)
     if value[0] == "+" and digits[0] != "1":
         return _with_digits(value, digits[:2] + _permuted_digits(digits[2:], permute, f"phone {digits[:2]}"))
-    lowest, national = 2 * 10**9, int(digits[-10:])
-    if national < lowest:
+    first_assigned, national = 2 * 10**9, int(digits[-10:])
+    if national < first_assigned and value[0] not in "+(":
         return None
-    return _with_digits(value, f"{digits[:-10]}{lowest + permute(national - lowest, 10**10 - lowest, 'phone 1')}")
+    low, high = (0, first_assigned) if national < first_assigned else (first_assigned, 10**10)
+    return _with_digits(value, f"{digits[:-10]}{low + permute(national - low, high - low, 'phone 1'):010d}")
 
 
 def _ip(value: str, permute: Permutation) -> str | None:
