@@ -82,6 +82,9 @@ class _Element:
     suspect: "_Element | None" = None
     # The nearest element, itself or above, that can be chosen as the article.
     container: "_Element | None" = None
+    # The container to which this one passes points on.
+    above: "_Element | None" = None
+    holds_headline: bool = False
     bonus: int = 0
     points: float = 0.0
     chars: int = 0
@@ -173,6 +176,8 @@ class _Page(HTMLParser):
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         element.bonus = ARTICLE_BONUS if (is_article or words & ARTICLE_WORDS) and not is_suspect else 0
         element.in_article = parent.in_article or element.bonus > 0
+        if tag in ("h1", "main") and parent.suspect and not element.left_out:
+            parent.suspect.holds_headline = True
 
         parent.children.append(element)
         self.depths.setdefault(tag, []).append(len(self.open))
@@ -201,6 +206,12 @@ def _score(page: _Page) -> None:
         if element.suspect is not element:
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
+    for element in page.elements[1:]:
+        if element.container is element and element.suspect is not element:
+            outer = element.above = element.parent.container
+            # A wrapper that adds no text is not a level of its own.
+            if outer.chars == element.chars:
+                element.above, element.bonus = outer.above, max(element.bonus, outer.bonus)
 
     for text, holder in page.blocks:
         commas = text.count(",") + text.count("，") + text.count("、")
@@ -208,12 +219,7 @@ def _score(page: _Page) -> None:
         container = holder.container
         for level in range(ANCESTOR_LEVELS):
             container.points += points / (1, 2, 3 * level)[min(level, 2)]
-            # Wrappers that add no text are not a level of their own.
-            inner = container
-            while container.parent and container.suspect is not container and container.chars == inner.chars:
-                container = container.parent.container
-                inner.bonus = max(inner.bonus, container.bonus if container.chars == inner.chars else 0)
-            if container.chars == inner.chars:
+            if not (container := container.above):
                 break
 
 
@@ -239,11 +245,14 @@ def article_text(html: str) -> str:
     page = _Page(html)
     _score(page)
     candidates = [element for element in page.elements if element.score()]
-    if not candidates:
-        return ""
-    # What looks like boilerplate is chosen only when it wraps the page: no paragraph lies outside such elements.
-    trusted = [element for element in candidates if not element.suspect and element.score() >= 1]
-    wrapped = [element for element in candidates if not element.suspect or element.bonus or element.points >= 10]
+    # What looks like boilerplate can still wrap the article: when it holds the headline and some paragraphs,
+    # or when the page has no paragraph anywhere else.
+    trusted = [
+        element
+        for element in candidates
+        if (element.suspect.holds_headline and element.points >= 5 if element.suspect else element.score() >= 1)
+    ]
+    wrapped = [element for element in candidates if not element.suspect or element.points >= 10]
     best = max(trusted or wrapped, key=_Element.score, default=None)
     if best is None:
         return ""
