@@ -13,6 +13,7 @@ WHITE_SPACE = (
 
 # Only half a surrogate pair is captured; it cannot be stored as UTF-8.
 _ESCAPE = re.compile(r"\\\\|\\ud[89ab]\w\w\\ud[c-f]\w\w|(\\ud[89a-f][0-9a-f]{2})", re.IGNORECASE)
+_BLANKS = re.compile(r"[ \t\n\r]*")
 
 
 def quoted(name: str) -> str:
@@ -34,10 +35,51 @@ def parse_json(text: str | None) -> Any:
         raise ValueError("there is no text")
     if "\\ud" in text or "\\uD" in text:
         text = _ESCAPE.sub(lambda escape: "\N{REPLACEMENT CHARACTER}" if escape[1] else escape[0], text)
+    decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=refuse)
     try:
-        return json.loads(text, parse_int=str.encode, parse_float=str.encode, parse_constant=refuse)
+        return decoder.decode(text)
     except RecursionError:
-        raise ValueError("nested too deeply to be read") from None
+        return _parse_nested(text, decoder)
+
+
+def _parse_nested(text: str, decoder: json.JSONDecoder) -> Any:
+    """Parse JSON of any depth: the open containers are kept on a stack, and ``decoder`` reads only scalars."""
+    whole: list = []
+    open_containers, at = [whole], 0
+
+    def take(*signs: str) -> str:
+        """Step over white space, and over the next character if it is one of these."""
+        nonlocal at
+        at = _BLANKS.match(text, at).end()
+        sign = text[at] if text.startswith(signs, at) else ""
+        at += len(sign)
+        return sign
+
+    while True:
+        container, key = open_containers[-1], None
+        if isinstance(container, dict):
+            take()
+            key, at = decoder.raw_decode(text, at) if text.startswith('"', at) else (None, at)
+            if key is None or not take(":"):
+                raise ValueError(f"a key is expected at character {at}")
+        if opening := take("{", "["):
+            value = {} if opening == "{" else []
+        else:
+            value, at = decoder.raw_decode(text, at)
+        if key is None:
+            container.append(value)
+        else:
+            container[key] = value
+
+        if opening and not take("}" if opening == "{" else "]"):
+            open_containers.append(value)
+            continue
+        while len(open_containers) > 1 and take("}" if isinstance(open_containers[-1], dict) else "]"):
+            open_containers.pop()
+        if len(open_containers) == 1 and not take() and at == len(text):
+            return whole[0]
+        if len(open_containers) == 1 or not take(","):
+            raise ValueError(f"unexpected text at character {at}")
 
 
 def compact_json(value: Any) -> str:

@@ -5,6 +5,7 @@ are the items or values of its root. Each body is parsed once, in a task, and re
 path; Spark merges those across the files of a dataset.
 """
 
+import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import Any
@@ -252,38 +253,43 @@ def json_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     files = spark.read.parquet(f"{data_dir}/json_files.parquet").select("dataset", "body")
 
     def count_values(body: str | None) -> list[tuple]:
-        """A value's place is the keys that lead to it, with None for the items of an array."""
-        counts = Counter()
-        pending = [((), record) for record in open_file(body)[2]]
+        """A value's place is its parent's place and its key, which is None in an array. A record has no parent."""
+        counts, places = Counter(), {("", None): "root"}
+        pending = [("", None, record) for record in open_file(body)[2]]
         while pending:
-            place, value = pending.pop()
-            counts[place, SCHEMA_TYPES[type_name(value)]] += 1
+            parent, key, value = pending.pop()
+            if (parent, key) not in places:
+                # A digest keeps the name of a place short however deep it lies.
+                places[parent, key] = hashlib.blake2b(f"{parent}{key!r}".encode(), digest_size=16).hexdigest()
+            place = places[parent, key]
+            counts[parent, key, SCHEMA_TYPES[type_name(value)], place] += 1
             if isinstance(value, dict):
-                pending += [((*place, key), member) for key, member in value.items()]
+                pending += [(place, name, member) for name, member in value.items()]
             elif isinstance(value, list):
-                pending += [((*place, None), item) for item in value]
-        return [(list(place), name, count) for (place, name), count in counts.items()]
+                pending += [(place, None, item) for item in value]
+        return [(*found, count) for found, count in counts.items()]
 
     def nest(counts: list[dict]) -> str:
-        """Parents come before their keys. A key is required when it has as many values as its parent has objects."""
-        by_place = defaultdict(Counter)
+        """Keys and types come in order. A key is required when it has as many values as its parent has objects."""
+        types_at, steps = defaultdict(Counter), {}
         for count in counts:
-            by_place[tuple(count["place"])][count["type"]] = count["values"]
-        nodes = defaultdict(dict)
-        for place, types in by_place.items():
-            node = nodes[place]
-            if (*place, None) in by_place:
-                node["items"] = nodes[(*place, None)]
+            types_at[count["place"]][count["type"]] = count["values"]
+            steps[count["parent"], count["key"]] = count["place"]
+        nodes = {place: {} for place in types_at}
+        for place, types in types_at.items():
+            if (place, None) in steps:
+                nodes[place]["items"] = nodes[steps[place, None]]
             if "object" in types:
-                node.update(properties={}, required=[])
-            node["type"] = [name for name in types if name != "integer" or "number" not in types]
-            if place and place[-1] is not None:
-                nodes[place[:-1]]["properties"][place[-1]] = node
-                if types.total() == by_place[place[:-1]]["object"]:
-                    nodes[place[:-1]]["required"].append(place[-1])
-        return compact_json(nodes[()])
-
-    @F.pandas_udf("array<struct<place: array<string>, type: string, values: bigint>>")
+                nodes[place].update(properties={}, required=[])
+            nodes[place]["type"] = [name for name in types if name != "integer" or "number" not in types]
+        for (parent, key), place in steps.items():
+            if key is not None:
+                nodes[parent]["properties"][key] = nodes[place]
+                if types_at[place].total() == types_at[parent]["object"]:
+                    nodes[parent]["required"].append(key)
+        return compact_json(nodes["root"])
+
+    @F.pandas_udf("array<struct<parent: string, key: string, type: string, place: string, values: bigint>>")
     def counts_of(bodies: pd.Series) -> pd.Series:
         return bodies.map(count_values)
 
@@ -294,12 +300,12 @@ def json_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         spread(files)
         .select("dataset", F.inline(counts_of("body")))
-        .groupBy("dataset", "place", "type")
+        .groupBy("dataset", "parent", "key", "type", "place")
         .agg(F.sum("values").alias("values"))
         .groupBy("dataset")
         .agg(
-            F.sum(F.when(F.size("place") == 0, F.col("values"))).alias("records"),
-            F.array_sort(F.collect_list(F.struct("place", "type", "values"))).alias("outline"),
+            F.sum(F.when(F.col("parent") == "", F.col("values"))).alias("records"),
+            F.array_sort(F.collect_list(F.struct("parent", "key", "type", "place", "values"))).alias("outline"),
         )
         .select("dataset", "records", schema_of("outline").alias("merged_schema"))
     )

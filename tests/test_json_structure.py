@@ -160,11 +160,35 @@ def test_a_folder_of_whole_files_is_reported(spark, tmp_path):
 
 
 def test_deep_documents_and_long_numbers_survive_a_round_trip():
-    text = '{"a":[' * 2000 + "1.50," + "9" * 5000 + ",-0,1E5" + "]}" * 2000
+    text = '{"a":[' * 10_000 + "1.50," + "9" * 5000 + ",-0,1E5" + "]}" * 10_000
     assert compact_json(parse_json(text)) == text
     assert [kind for _, kind in json_files.leaf_paths(parse_json(text))] == ["float", "int", "int", "float"]
 
 
+def test_deep_texts_are_judged_like_shallow_ones():
+    def outcome(text):
+        try:
+            return compact_json(parse_json(text))
+        except ValueError:
+            return None
+
+    # More broken texts, made up for this test.
+    broken = ["[1,]", "[,1]", '{"a"}', '{"a":}', '{"a":1,}', "{1:2}", "[1}", '{"a":1]', "]", "1]", "[1"]
+    opening, closing = '{"k":' * 12_000, "}" * 12_000
+    for body in [*ODD_BODIES[1:], *broken, ' [ { } , [ ] , { "a" : null } ] ']:
+        shallow = outcome(body)
+        assert outcome(f"{opening}{body}{closing}\n") == (shallow and opening + shallow + closing)
+    assert outcome(f"{opening}1{closing},") is None
+
+
+def test_a_file_20000_levels_deep_is_reported_in_full(spark, tmp_path):
+    folder = data_folder(tmp_path, json_files=(FILES, [(1, "deep", "[" * 20_000 + "1" + "]" * 20_000)]))
+    assert_rows(json_files.json_path_types(spark, folder), [(1, "[]" * 20_000, "int")])
+    assert_rows(json_files.json_file_report(spark, folder).select("status", "records"), [("ok", 1)])
+    schema = '{"items":' * 19_999 + '{"type":["integer"]}' + ',"type":["array"]}' * 19_999
+    assert_rows(json_files.json_merged_schema(spark, folder), [("deep", 1, schema)])
+
+
 def test_half_a_surrogate_pair_is_replaced():
     high, low = "\\" + "ud834", "\\" + "udd1e"
     assert parse_json(f'["{high}{low}", "{low}", "\\{high}"]') == ["𝄞", "\N{REPLACEMENT CHARACTER}", high]

@@ -204,12 +204,12 @@ def test_translations_and_nodes_describe_the_same_trees(spark, data_dir):
 
 
 def test_trees_deeper_than_the_call_stack(spark, tmp_path):
-    tree = '{"not":' * 3001 + json.dumps(leaf("n", ">", 1)) + "}" * 3001
+    tree = '{"not":' * 12001 + json.dumps(leaf("n", ">", 1)) + "}" * 12001
     folder = data_folder(
         tmp_path,
         segment_requests=(REQUESTS, [(1, 1, '{"segments":[{"conditions":' + tree + "}]}")]),
         risk_customers=("cust_xref_id bigint, portfolio_id bigint, n int", [(1, 1, 0), (2, 1, 2), (3, 1, None)]),
     )
     assert segments.segment_translation(spark, folder).first().ok
-    assert segments.segment_rule_nodes(spark, folder).count() == 3002
+    assert segments.segment_rule_nodes(spark, folder).count() == 12002
     assert_rows(segments.segment_membership(spark, folder), [(1, 1, 1), (1, 1, 3)])
