@@ -22,7 +22,14 @@ from pyspark.sql import types as T
 
 from tallyglass.functions.text import quoted
 from tallyglass.sources.schemas import AUTH_IDS, CUSTOMER_IDS, MEASURES
-from tallyglass.sources.storage import ensure_checkpoint_dir, folder_name, new_folder
+from tallyglass.sources.storage import (
+    check_apart,
+    ensure_checkpoint_dir,
+    folder_name,
+    input_folders,
+    location_of,
+    new_folder,
+)
 
 # The identifier columns of each standard dataset, its key first.
 DATASET_IDS = {"card_auths": AUTH_IDS, "risk_customers": CUSTOMER_IDS, "bureau_customers": CUSTOMER_IDS}
@@ -158,13 +165,16 @@ def onboard_dataset(
     """Store an uploaded Parquet dataset with its column metrics and documents, then score and register it.
 
     The score is the mean of the share of filled cells and the share of distinct keys. The registry
-    row is written last, so a dataset is only listed once everything about it is there.
+    row is written last, so a dataset is only listed once everything about it is there. A dataset
+    may be onboarded again from its own stored copy, which is then left as it is.
     """
     uploaded = spark.read.parquet(upload)
     if key not in uploaded.columns:
         raise ValueError(f"dataset {name} has no key column {key}")
     location, partition = f"{library}/data/{folder_name(name)}", f"dataset={folder_name(name)}"
-    uploaded.write.mode("overwrite").parquet(location)
+    if location_of(spark, f"{upload}/") != location_of(spark, location):
+        check_apart(spark, [location], {f"{upload}/", *input_folders(uploaded)})
+        uploaded.write.mode("overwrite").parquet(location)
     stored = spark.read.schema(uploaded.schema).parquet(location)
 
     # These tables have a few rows per column, so one file holds each.
@@ -181,10 +191,12 @@ def onboard_dataset(
         (1 - F.try_divide(null_cells, F.sum("row_count"))).alias("completeness"),
         F.try_divide(distinct_keys, rows).alias("key_uniqueness"),
     )
+    # Unlike distinct(), a grouping also takes maps, which it compares by their sorted entries.
+    distinct_rows = stored.groupBy(*map(quoted, stored.columns)).agg(F.lit(1)).select(F.count("*")).scalar()
     entry = totals.select(
         "row_count",
         F.lit(len(stored.columns)).alias("column_count"),
-        (F.col("row_count") - stored.distinct().select(F.count("*")).scalar()).alias("repeated_rows"),
+        (F.col("row_count") - distinct_rows).alias("repeated_rows"),
         "null_cells",
         "completeness",
         "key_uniqueness",

@@ -16,7 +16,14 @@ from pyspark.sql import types as T
 from tallyglass.functions.text import WHITE_SPACE, quoted
 from tallyglass.plans.skew import hot_key_salts, running_totals
 from tallyglass.sources.schemas import CUSTOMER_IDS
-from tallyglass.sources.storage import check_replaceable, ensure_checkpoint_dir, folder_name, new_folder
+from tallyglass.sources.storage import (
+    check_apart,
+    check_replaceable,
+    ensure_checkpoint_dir,
+    folder_name,
+    input_folders,
+    new_folder,
+)
 
 CUSTOMER_KEY = "cust_xref_id"
 MARKET_CODE = "cust_mkt_cd"
@@ -155,10 +162,9 @@ def reconcile_tables(
     A table is a Parquet path if it contains a slash, and else a name in the catalog. Both outputs
     are rebuilt in full, so a rerun also repairs a run that stopped between the two.
     """
-    if {metrics_table, report_table} & {source, target} or metrics_table == report_table:
-        raise ValueError("the metrics and the report each need a table of their own")
     src = spark.read.parquet(source) if "/" in source else spark.table(source)
     trg = spark.read.parquet(target) if "/" in target else spark.table(target)
+    check_apart(spark, [metrics_table, report_table], {source, target, *input_folders(src, trg)})
 
     metrics = compare_columns(src, trg, key, key, market_code)
     if "/" in metrics_table:
@@ -200,6 +206,7 @@ def reconcile_to_csv(
     )
 
     path = f"{folder}/{folder_name(report_name)}.csv"
+    check_apart(spark, [path], {source, target, *input_folders(src, trg)})
     check_replaceable(spark, path)
     # The report has a row per column and market, so one file holds it at any table size.
     one_file = report.repartition(1).sortWithinPartitions("variable", "segment")
@@ -223,17 +230,17 @@ def reconcile_by_name(
 
     The report's column list is published beside it, as the table ``<result_table>_columns``.
     """
-    if result_table in (source, target):
-        raise ValueError("the result needs a table of its own")
     src = spark.read.parquet(source) if "/" in source else spark.table(source)
     trg = spark.read.parquet(target) if "/" in target else spark.table(target)
+    columns_table = f"{result_table.rstrip('/')}_columns"
+    check_apart(spark, [result_table, columns_table], {source, target, *input_folders(src, trg)})
 
     metrics = compare_columns(src, trg, source_key, target_key, market_code, by_name=True)
     column_list = spark.tvf.posexplode(F.lit(metrics.columns)).select(
         (F.col("pos") + 1).alias("position"), F.col("col").alias("column_name")
     )
 
-    for rows, table in ((metrics, result_table), (column_list, f"{result_table.rstrip('/')}_columns")):
+    for rows, table in ((metrics, result_table), (column_list, columns_table)):
         if "/" in result_table:
             check_replaceable(spark, table)
             rows.write.mode("overwrite").parquet(table)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyglass.plans.skew import block_number, running_totals
-from tallyglass.sources.storage import ensure_checkpoint_dir, new_folder, write_named_files
+from tallyglass.sources.storage import ensure_checkpoint_dir, find_paths, new_folder, write_named_files
 
 WINDOW_SECONDS = 5
 # A segment with more words and more seconds than these is cut into captions of five words.
@@ -136,7 +136,8 @@ def srt_time(seconds: Column) -> Column:
 def write_subtitles(spark: SparkSession, segments: DataFrame, output: str) -> DataFrame:
     """Turn raw segments into one subtitle file per recording under ``srt``, and return each file's text.
 
-    The ``raw`` segments and the synchronized ``captions`` are kept beside them as JSON.
+    The ``raw`` segments and the synchronized ``captions`` are kept beside them as JSON. A recording
+    that had a file and now comes without captions gets an empty one, so no outdated subtitle is shown.
     """
     ensure_checkpoint_dir(spark)
     raw = segments.select("rec_id", "seq", "start_s", "end_s", "text")
@@ -158,7 +159,18 @@ def write_subtitles(spark: SparkSession, segments: DataFrame, output: str) -> Da
         )
         .checkpoint()
     )
-    write_named_files(pages.withColumn("name", F.format_string("%s.srt", "rec_id")), f"{output}/srt")
+    name = F.format_string("%s.srt", "rec_id").alias("name")
+    pieces = pages.select(name, "place", "content")
+    if find_paths(spark, f"{output}/srt_files"):
+        emptied = (
+            spark.read.schema("name string")
+            .parquet(f"{output}/srt_files")
+            .join(raw.select(name).distinct(), "name", "left_semi")
+            .join(pieces, "name", "left_anti")
+            .withColumns({"place": F.lit(0), "content": F.lit("")})
+        )
+        pieces = pieces.unionByName(emptied.checkpoint())
+    write_named_files(pieces, f"{output}/srt")
     return pages.groupBy("rec_id").agg(
         F.sum("cues").alias("cues"),
         F.array_join(F.sort_array(F.collect_list(F.struct("place", "content")))["content"], "").alias("srt"),

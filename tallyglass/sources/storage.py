@@ -9,17 +9,25 @@ Plain Parquet cannot be updated in place, so a table that takes upserts is *vers
     catalog/0000000002-february/bucket=1, _SUCCESS
 
 A load writes the partitions that it touches to a new version, which counts once Spark has marked it
-with ``_SUCCESS``. A job that stops half-way therefore leaves the table as it was. There may be one
-writer at a time, and old partitions are left to the storage's retention rules.
+with ``_SUCCESS``. A job that stops half-way therefore leaves the table as it was.
+
+Where a small load touches most partitions, the table is kept as *deltas* instead. A load writes only
+its own rows, readers combine the deltas, and now and then the small ones are compacted::
+
+    states/0000000001-table
+    states/0000000002-batch0, ..., 0000000009-batch7
+    states/0000000010-+0000000002        (stands for the deltas from number 2 up to itself)
+
+There may be one writer at a time, and replaced folders are left to the storage's retention rules.
 """
 
 import os
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -28,6 +36,8 @@ from pyspark.sql import functions as F
 
 # The environment variable that names the checkpoint folder of local sessions that were started without one.
 LOCAL_CHECKPOINT_VARIABLE = "TALLYGLASS_LOCAL_CHECKPOINT_DIR"
+# The newest deltas of a table are compacted when this many of them are of similar size.
+DELTAS_PER_COMPACTION = 8
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -77,6 +87,36 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise ValueError(f"{path} holds something other than a table, and is not replaced")
 
 
+def location_of(spark: SparkSession, table: str) -> str:
+    """One spelling for where a table lies, whether it is given as a path (with a slash) or by its name in the catalog."""
+    if "/" not in table:
+        if not spark.catalog.tableExists(table):
+            return f"catalog:{table.replace('`', '').lower().removeprefix(spark.catalog.currentDatabase() + '.')}"
+        described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [table]).collect()
+        facts = {row.col_name: row.data_type for row in described}
+        if "/" not in facts.get("Location", ""):
+            return f"catalog:{facts.get('Database')}.{facts.get('Table', table)}"
+        table = facts["Location"]
+    file_system, location = _hadoop_path(spark, table)
+    qualified = file_system.makeQualified(location).toString().rstrip("/")
+    return f"file:{os.path.realpath(qualified[5:])}" if qualified.startswith("file:") else qualified
+
+
+def check_apart(spark: SparkSession, outputs: Collection[str], inputs: Collection[str]) -> None:
+    """Refuse outputs that are, hold or lie inside an input or each other, however they are spelled."""
+    taken = [location_of(spark, table) + "/" for table in inputs]
+    for table in outputs:
+        location = location_of(spark, table) + "/"
+        if any(location.startswith(other) or other.startswith(location) for other in taken):
+            raise ValueError(f"{table} is in use by this job; each output needs a table of its own")
+        taken.append(location)
+
+
+def input_folders(*tables: DataFrame) -> set[str]:
+    """A file of each folder that the tables read, also through views and patterns."""
+    return set({path.rsplit("/", 1)[0]: unquote(path) for table in tables for path in table.inputFiles()}.values())
+
+
 def current_folders(spark: SparkSession, table: str, partitions: Collection | None = None) -> list[str]:
     """The newest complete folder of each partition of a versioned table, or of the given partition values."""
     complete = {marker.split("/")[-2] for marker in find_paths(spark, f"{table}/*/_SUCCESS")}
@@ -98,6 +138,60 @@ def next_version(spark: SparkSession, table: str, load: str | None = None) -> st
     return f"{table}/{max(numbers, default=0) + 1:010d}-{name}"
 
 
+def delta_folders(spark: SparkSession, table: str) -> list[str]:
+    """The complete deltas of a table that no compaction has replaced, oldest first."""
+    live: list[str] = []
+    for marker in find_paths(spark, f"{table}/*/_SUCCESS"):
+        folder = marker.removesuffix("/_SUCCESS")
+        _, is_compaction, first = folder.rsplit("/", 1)[1].partition("-+")
+        live = [older for older in live if not is_compaction or older.rsplit("/", 1)[1] < first] + [folder]
+    return live
+
+
+def append_delta(rows: DataFrame, table: str, combine: Callable[[DataFrame], DataFrame], load: str | None = None) -> None:
+    """Add rows to a table of deltas, unless a load of that name is in it already.
+
+    ``combine`` reduces any of the table's rows to those that still matter. A delta is compacted only
+    together with newer ones that are about as large in all, so a row is rewritten a logarithmic number of
+    times and a small load never touches the bulk of the table.
+    """
+    spark = rows.sparkSession
+    version = next_version(spark, table, load)
+    if version is None:
+        return
+    delta = combine(rows)
+    delta.write.parquet(version)
+
+    small, small_bytes = [], 0
+    for folder in reversed(delta_folders(spark, table)):
+        file_system, location = _hadoop_path(spark, folder)
+        size = file_system.getContentSummary(location).getLength()
+        if small and size > 2 * small_bytes:
+            break
+        small, small_bytes = [folder, *small], small_bytes + size
+    if len(small) >= DELTAS_PER_COMPACTION:
+        compacted = combine(spark.read.schema(delta.schema).parquet(*small))
+        compacted.write.parquet(f"{next_version(spark, table)}+{small[0].rsplit('/', 1)[1][:10]}")
+
+
+def first_arrivals(rows: DataFrame, ledger: str, load: str, key: str, time: str) -> DataFrame:
+    """The distinct rows of a named load whose ``key`` no other load has brought, however long ago.
+
+    The table ``ledger`` credits each key to the first load that brings it, so a load that is run again
+    gets the same rows. Copies share their ``time``, and only that stretch of the ledger is read.
+    """
+    spark, day = rows.sparkSession, F.col(time).cast("date")
+    first, last, months = rows.agg(F.min(day), F.max(day), F.collect_set(F.trunc(day, "month"))).first()
+    arrived = rows.distinct().withColumns({"load": F.lit(load), "ledger_day": day})
+    pattern = f"{ledger}/month={{{','.join(map(str, months or [None]))}}}"
+
+    seen = spark.read.schema(arrived.schema).parquet(*find_paths(spark, pattern))
+    unseen = arrived.join(seen.where(F.col("ledger_day").between(first, last)), key, "left_anti")
+    unseen.withColumn("month", F.trunc(day, "month")).write.mode("append").partitionBy("month").parquet(ledger)
+    credited = spark.read.schema(arrived.schema).parquet(*find_paths(spark, pattern))
+    return credited.where(F.col("load") == load).select(*rows.columns)
+
+
 def arrow_address(spark: SparkSession, path: str) -> str:
     """The address under which tasks open, through PyArrow, what Spark calls ``path``."""
     file_system, location = _hadoop_path(spark, path)

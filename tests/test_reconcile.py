@@ -120,6 +120,14 @@ def test_cleanup_accounts_for_every_lost_value(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "lost_values")), [("price", 3), ("n", 2), ("day", 2), ("flag", 2)])
 
 
-def test_a_report_never_replaces_a_compared_table(spark, tables):
-    with pytest.raises(ValueError, match="of their own"):
-        reconcile_tables(spark, *tables, tables[0], "report")
+@pytest.mark.parametrize("spelling", ["{}/a", "{}/a/", "file://{}/a", "{}/b/../a", "{}/link", "{}/a/inner", "{}", "Named"])
+def test_a_report_never_replaces_a_compared_table(spark, tmp_path, spelling):
+    source = data_folder(tmp_path / "a", **{"part-0": (CUSTOMERS, SOURCE)})
+    (tmp_path / "link").symlink_to(source)
+    if spelling == "Named":
+        spark.catalog.createTable("named", source)
+    with pytest.raises(ValueError, match="of its own"):
+        reconcile_tables(spark, source, source, spelling.format(tmp_path), "report")
+    with pytest.raises(ValueError, match="of its own"):
+        reconcile_by_name(spark, source, source, "cust_xref_id", "cust_xref_id", spelling.format(tmp_path))
+    assert (tmp_path / "a" / "part-0.parquet").exists()

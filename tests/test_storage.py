@@ -8,7 +8,14 @@ from tallyglass.operators.conversations import chat_turn_log
 from tallyglass.operators.insights import cached_analysis
 from tallyglass.operators.reconcile import reconcile_tables, reconcile_to_csv
 from tallyglass.sources.schemas import CHAT_REQUESTS
-from tallyglass.sources.storage import current_folders, ensure_checkpoint_dir, new_folder, next_version
+from tallyglass.sources.storage import (
+    append_delta,
+    current_folders,
+    delta_folders,
+    ensure_checkpoint_dir,
+    new_folder,
+    next_version,
+)
 from tests.support import assert_rows, at, data_folder, table, write_rows
 
 COUNTS = "key string, n bigint"
@@ -40,6 +47,26 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(current_rows(spark, tmp_path), [("x", 3)])
 
 
+def test_small_loads_are_compacted_without_reading_or_rewriting_the_bulk_of_a_table(spark, tmp_path):
+    def greatest(rows):
+        return rows.groupBy("key").agg(F.max("n").alias("n")).coalesce(1)
+
+    path = str(tmp_path)
+    append_delta(table(spark, COUNTS, [(str(no), 0) for no in range(20_000)]), path, greatest, "bulk")
+    (bulk,) = tmp_path.glob("*-bulk/*.parquet")
+    content = bulk.read_bytes()
+    # Deliberately corrupted for the time of the small loads, so that reading it would fail.
+    bulk.write_bytes(bytes(len(content)))
+    for number in [*range(1, 10), 1]:
+        append_delta(table(spark, COUNTS, [(str(number % 2), number)]), path, greatest, f"load{number}")
+    bulk.write_bytes(content)
+
+    assert len(delta_folders(spark, path)) < 4
+    current = greatest(spark.read.parquet(*delta_folders(spark, path)))
+    assert current.count() == 20_000
+    assert_rows(current.where(F.col("n") > 0), [("0", 8), ("1", 9)])
+
+
 def test_an_append_completes_a_partial_write(spark, tmp_path):
     rows = [(no, "s", "u", at(days=67, hours=2, minutes=no, microseconds=no)) for no in range(6)]
     for delivered in (rows[::2], rows + rows, rows + rows):
@@ -54,8 +81,8 @@ def test_checkpoints_and_unnamed_outputs_live_in_the_shared_folder(spark):
     assert new_folder(spark, "job").startswith(shared) and new_folder(spark, "job") != new_folder(spark, "job")
 
 
-def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
-    source = data_folder(tmp_path / "source", part=("cust_xref_id int, cust_mkt_cd string", [(1, "US")]))
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path, tmp_path_factory):
+    source = data_folder(tmp_path_factory.mktemp("source"), part=("cust_xref_id int, cust_mkt_cd string", [(1, "US")]))
     (tmp_path / "notes.txt").write_text("keep")
     for path in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(ValueError, match="not replaced"):

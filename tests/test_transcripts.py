@@ -26,6 +26,12 @@ def test_subtitle_files_equal_the_result_and_are_replaced(spark, tmp_path):
     assert {file.name: file.read_bytes() for file in tmp_path.glob("srt/*")} == {"1.srt": srt.encode()}
 
 
+def test_a_recording_that_loses_its_captions_loses_its_subtitles(spark, tmp_path):
+    write_subtitles(spark, table(spark, TIMED_TEXT, [(1, 0, 0.0, 1.0, "old")]), str(tmp_path))
+    assert_rows(write_subtitles(spark, table(spark, TIMED_TEXT, [(1, 0, 0.0, 1.0, ""), (2, 0, 0.0, 1.0, "")]), str(tmp_path)), [])
+    assert {file.name: file.read_bytes() for file in tmp_path.glob("srt/*")} == {"1.srt": b""}
+
+
 def test_a_long_recording_keeps_its_order_in_the_file_and_the_result(spark, tmp_path, either_plan):
     segments = table(spark, TIMED_TEXT, [(1, -no, 0.0, 1.0, str(-no)) for no in range(3000)])
     srt = write_subtitles(spark, segments, str(tmp_path)).first().srt
