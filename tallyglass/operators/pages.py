@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyglass.functions.text import WHITE_SPACE
-from tallyglass.operators.merchants import DIGITS, NO_POLICY
+from tallyglass.operators.merchants import NO_POLICY
 from tallyglass.plans.skew import spread
 
 NAME_END = r"(?![^\s/>])"
@@ -50,13 +50,24 @@ PROMPT_WORDS = {
     "payment": "pay|terms",
     "contacts": "contact|social|reach|mail",
 }
+SENTENCE_END = r"\n|(?<=[.!?]) "
 CURRENCY_SIGNS = {"$": "USD", "€": "EUR", "£": "GBP", "₹": "INR", "¥": "JPY"}
 CURRENCY_CODES = (*CURRENCY_SIGNS.values(), "AUD", "BRL", "CAD", "CHF", "MXN", "SGD")
 CURRENCY = rf"[{''.join(CURRENCY_SIGNS)}]|\b(?:{'|'.join(CURRENCY_CODES)})"
-OFFER = rf"\A(.*?)(?:\b(?i:only|just|now|for|from|at) )?({CURRENCY}) ?({DIGITS})"
-NOT_A_PRODUCT = r"(?i)\A(?:save|shipping|postage|delivery|total|subtotal|original price)\b|\b(?:over|above|under)\z"
+NUMBER = r"[0-9]++(?:[.,'\xa0\u202f][0-9]++)*+"
+PRICE = rf"(?:(?:{CURRENCY})\h?{NUMBER}|(?<![0-9.,]){NUMBER}\h?(?:{CURRENCY})(?![A-Za-z]|\h?[0-9]))"
+# Whole amounts with a decimal point, such as 1,299.00, and with a decimal comma, such as 1.299,00.
+POINT_AMOUNT = r"\A(?:[0-9]{1,3}(?:,[0-9]{2,3}){0,6},[0-9]{3}|[0-9]+)(?:\.[0-9]{1,2})?\z"
+COMMA_AMOUNT = r"\A(?:[1-9][0-9]{0,2}(?:\.[0-9]{3}){1,6}|[0-9]+)(?:,[0-9]{1,2})?\z"
+LEAD_IN = r"(?:\b(?i:only|just|now|for|from|at|(?:sale )?price:?) ){0,3}"
+# A price that is no longer asked. It is replaced by a mark, which still shows that a product is meant.
+FORMER_PRICE = rf"\(?\b(?i:(?:original|regular|list) price|was|rrp|msrp|instead of):? {PRICE}\)?"
+MARK = "¤"
+NO_PRICE = rf"(?i:ask us|sold out|out of stock)? ?{MARK}|(?i:price on request|call for price)"
+OFFER = rf"\G(.*?)(?:(?: ?{MARK}[ ,]{{0,3}})?{LEAD_IN}({PRICE})|{NO_PRICE})"
+VENDOR = r"\A(.+?)[ ,(|–-]{0,3}\b(?:by|(?i:brand|vendor):) (\p{Lu}[^,()]{0,60})\)?\z"
+NOT_A_PRODUCT = r"(?i)\A(?:save|shipping|postage|delivery|total|subtotal)\b|\b(?:over|above|under)\z"
 POLICY = r"(?i)\b(?:refund|returns?\b|exchange|repay|money.back|sales are final|send it back)"
-DENIAL = r"(?i)\b(?:no|not|never|except)\b[^.;\n]*"
 PAYMENT_MODES = (
     "American Express",
     "Apple Pay",
@@ -74,20 +85,29 @@ PAYMENT_MODES = (
     "Visa",
     "wire transfer",
 )
-
-
-@F.arrow_udf(T.StringType())
-def decode_text(texts: pa.Array) -> pa.Array:
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+KNOWN_MODE = rf"(?i:\b(?:{'|'.join(PAYMENT_MODES)})(?:s|currency)?\b)"
+# In a list of ways to pay, any capitalised name is one.
+LISTED_MODE = rf"(?:{KNOWN_MODE}|\p{{Lu}}[\p{{L}}0-9]*+(?: \p{{Lu}}[\p{{L}}0-9]*+){{0,2}})"
+LIST_SEPARATOR = r"(?:,? (?:and|or|nor|&) |, | ?/ ?)"
+MODE_LIST = rf"{LISTED_MODE}(?:{LIST_SEPARATOR}{LISTED_MODE})*+"
+ACCEPTED = r"(?i:(?<=we accept |we accept: |accepts |we take |pay with |pay by |pay via |payment methods: ))"
+# A denial reaches only as far as the ways to pay that it names.
+DENIAL = (
+    rf"(?i:(?:\b(?:no|not|cannot|never|except|neither)|n't)(?: longer)?(?: accept| take| pay with| pay by)?) {MODE_LIST}"
+    rf"|{KNOWN_MODE}(?:{LIST_SEPARATOR}{KNOWN_MODE}){{0,20}} (?i:(?:is|are) (?:not|no longer)|not accepted)"
+)
+REFERENCE = r"&#?[A-Za-z0-9]++;?"
 
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
-def decode_links(lists: pa.Array) -> pa.Array:
-    def decode(link: str) -> str:
-        # As in a browser, a parameter such as "&region=" is not the start of "&reg".
-        return html.unescape(re.sub(r"&(?=\w+=)", "&amp;", link))
+def decode_references(lists: pa.Array) -> pa.Array:
+    return pa.array([list(map(html.unescape, pieces or ())) for pieces in lists.to_pylist()], pa.list_(pa.string()))
+
 
-    return pa.array([list(map(decode, links or ())) for links in lists.to_pylist()], pa.list_(pa.string()))
+def decode_text(text: Column) -> Column:
+    """The text with its character references decoded. Only the references themselves are sent to Python."""
+    decoded = decode_references(F.regexp_extract_all(text, F.lit(REFERENCE), 0))
+    return F.array_join(F.zip_with(F.split(text, REFERENCE), decoded, lambda plain, sign: F.concat_ws("", plain, sign)), "")
 
 
 def squeezed(text: Column) -> Column:
@@ -100,7 +120,10 @@ def links_in(markup: Column) -> Column:
     """The distinct link targets, decoded but not resolved, sorted."""
     written = F.array_remove(F.regexp_extract_all(markup, F.lit(f"(?i)[^<]++|{LINK}|{TAG}"), 1), "")
     unquoted = F.transform(written, lambda value: F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2"))
-    return F.sort_array(F.array_distinct(decode_links(unquoted)))
+    plain, escaped = (F.filter(unquoted, lambda link: link.contains("&") == wanted) for wanted in (False, True))
+    # As in a browser, a parameter such as "&region=" is not the start of "&reg".
+    decoded = decode_references(F.transform(escaped, lambda link: F.regexp_replace(link, r"&(?=\w+=)", "&amp;")))
+    return F.sort_array(F.array_union(F.coalesce(plain, F.array()), decoded))
 
 
 def emails_in(text: Column) -> Column:
@@ -119,11 +142,12 @@ def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         spread(pages.select("page_id", "url", "html"))
         .withColumn("markup", F.regexp_replace("html", INVISIBLE, "$1 "))
+        .withColumns({"title": F.regexp_replace(title, f"(?i){TAG}", " "), "text": F.regexp_replace(body, f"(?i){TAG}", " ")})
         .select(
             "page_id",
             F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host"),
-            squeezed(decode_text(F.regexp_replace(title, f"(?i){TAG}", " "))).alias("title"),
-            squeezed(decode_text(F.regexp_replace(body, f"(?i){TAG}", " "))).alias("visible_text"),
+            squeezed(decode_text(F.col("title"))).alias("title"),
+            squeezed(decode_text(F.col("text"))).alias("visible_text"),
             links_in(F.col("markup")).alias("links"),
         )
         .withColumn("emails", emails_in(F.col("visible_text")))
@@ -135,26 +159,45 @@ def extract_shop_facts(pages: DataFrame) -> DataFrame:
     asks = {part: F.col("prompt").rlike(rf"(?i)\b(?:{words})").eqNullSafe(True) for part, words in PROMPT_WORDS.items()}
     wanted = {part: asked | ~F.greatest(*asks.values()) for part, asked in asks.items()}
 
-    def read_offer(sentence: Column) -> Column:
-        name, currency, digits = (F.regexp_extract(sentence, OFFER, group) for group in (1, 2, 3))
+    def read_offer(offer: Column) -> Column:
+        """A name, its vendor if one follows it, and its price, which is null unless the whole number can be read."""
+        label, price = (F.regexp_extract(offer, OFFER, group) for group in (1, 2))
+        label = F.coalesce(squeezed(F.btrim(label, F.lit(WHITE_SPACE + "-–—:>|(•,;"))), F.lit(""))
+        label = F.regexp_replace(label, r"\A(?:\) ?|(?:and|or) )", "")
+        currency = F.regexp_extract(price, f"({CURRENCY})", 1)
+        digits = F.regexp_replace(F.regexp_extract(price, f"({NUMBER})", 1), "[^0-9.,]", "")
+        amount = (
+            F.when(digits.rlike(POINT_AMOUNT), F.translate(digits, ",", ""))
+            .when(digits.rlike(COMMA_AMOUNT), F.translate(digits, ",.", "."))
+            .try_cast("decimal(18,2)")
+        )
         codes = F.map_from_arrays(F.lit(list(CURRENCY_SIGNS)), F.lit(list(CURRENCY_SIGNS.values())))
-        amount = F.translate(digits, ",", "").try_cast("decimal(18,2)")
         return F.struct(
-            F.btrim(name, F.lit(WHITE_SPACE + "-–—:>|(•")).alias("name"),
-            F.concat_ws(" ", F.coalesce(codes[currency], currency), amount).alias("price"),
+            F.regexp_replace(label, VENDOR, "$1").alias("name"),
+            F.nullif(F.regexp_extract(label, VENDOR, 2), F.lit("")).alias("vendor"),
+            F.concat(F.coalesce(codes[currency], currency), F.lit(" "), amount).alias("price"),
         )
 
-    priced = F.filter("sentences", lambda sentence: sentence.rlike(rf"(?:{CURRENCY})\s*[0-9]"))
-    offers = F.transform(F.transform(priced, squeezed), read_offer)
-    products = F.filter(offers, lambda offer: (offer["name"] != "") & ~offer["name"].rlike(NOT_A_PRODUCT))
+    # A line that begins with a price belongs to the block before it.
+    lines = F.regexp_replace(F.regexp_replace("text", r"[^\S\n]+", " "), r" ?\n\s*", "\n")
+    marked = F.regexp_replace(F.replace(lines, F.lit(MARK), F.lit("")), FORMER_PRICE, MARK)
+    paired = F.regexp_replace(marked, rf"\n(?={MARK}|{LEAD_IN}{PRICE} ?(?:{MARK}|\n|\z)|(?:by|(?i:brand|vendor):) )", " ")
+    priced = F.filter(F.split(paired, SENTENCE_END), lambda sentence: sentence.rlike(f"{CURRENCY}|{NO_PRICE}"))
+    offers = F.flatten(F.transform(priced, lambda sentence: F.regexp_extract_all(sentence, F.lit(OFFER), 0)))
+    products = F.filter(
+        F.transform(offers, read_offer), lambda offer: offer["name"].rlike(r"\p{L}") & ~offer["name"].rlike(NOT_A_PRODUCT)
+    )
 
     policy = squeezed(F.array_join(F.filter("sentences", lambda sentence: sentence.rlike(POLICY)), " "))
 
-    # A way to pay does not count after a denial such as "no".
-    mode_pattern = rf"{DENIAL}|\b({'|'.join(map(re.escape, PAYMENT_MODES))})(?:s|currency)?\b"
-    spellings = F.map_from_arrays(F.lit([mode.lower() for mode in PAYMENT_MODES]), F.lit(list(PAYMENT_MODES)))
-    named_modes = F.array_remove(F.regexp_extract_all("text", F.lit(mode_pattern), 1), "")
-    modes = F.array_distinct(F.transform(named_modes, lambda mode: spellings[F.lower(mode)]))
+    def usual_spelling(mode: Column) -> Column:
+        spellings = F.map_from_arrays(F.lit([name.lower() for name in PAYMENT_MODES]), F.lit(list(PAYMENT_MODES)))
+        singular = F.regexp_replace(F.lower(mode), r"(?:s|currency)\z", "")
+        return F.coalesce(spellings[F.lower(mode)], spellings[singular], mode)
+
+    mode_lists = F.regexp_extract_all(lines, F.lit(rf"{DENIAL}|({ACCEPTED}{MODE_LIST}|{KNOWN_MODE})"), 1)
+    named_modes = F.array_remove(F.flatten(F.transform(mode_lists, lambda names: F.split(names, LIST_SEPARATOR))), "")
+    modes = F.array_distinct(F.transform(named_modes, usual_spelling))
 
     def first_link(pattern: str) -> Column:
         return F.get(F.filter("links", lambda link: link.rlike(f"(?i){pattern}")), 0)
@@ -162,11 +205,12 @@ def extract_shop_facts(pages: DataFrame) -> DataFrame:
     contact = F.coalesce(first_link("contact|^mailto:"), F.concat(F.lit("mailto:"), F.get(emails_in(F.col("text")), 0)))
     return (
         pages.fillna("", ["text"])
-        .withColumn("sentences", F.split("text", r"\n|(?<=[.!?]) "))
+        .withColumn("sentences", F.split("text", SENTENCE_END))
         .withColumn("products", F.when(wanted["products"], F.array_distinct(products)))
         .select(
             *pages.drop("prompt", "text", "links").columns,
             F.col("products.name").alias("product_names"),
+            F.col("products.vendor").alias("product_vendors"),
             F.col("products.price").alias("product_prices"),
             F.when(wanted["policy"], F.coalesce(policy, F.lit(NO_POLICY))).alias("refund_policy"),
             F.when(wanted["payment"], modes).alias("payment_modes"),
@@ -186,11 +230,12 @@ def page_product_extraction(spark: SparkSession, data_dir: str, *, prompt: str =
     texts = (
         spread(pages.select("page_id", "url", "html"))
         .withColumn("markup", F.regexp_replace(F.regexp_replace("html", INVISIBLE, "$1 "), r"[\r\n]", " "))
+        .withColumn("text", F.regexp_replace(body, f"(?i){TAG}", " "))
         .select(
             "page_id",
             "url",
             F.lit(prompt).alias("prompt"),
-            decode_text(F.regexp_replace(body, f"(?i){TAG}", " ")).alias("text"),
+            decode_text(F.col("text")).alias("text"),
             links_in(F.col("markup")).alias("links"),
         )
     )

@@ -112,6 +112,7 @@ def test_extraction_answers_what_each_prompt_asks(spark, tmp_path):
 
     assert answer("", SHOP) == (
         ["Wool hat", "Cap"],
+        [None, None],
         ["EUR 1200.50", "USD 9.00"],
         "Refunds within 30 days.",
         ["Visa", "bank transfer"],
@@ -119,20 +120,46 @@ def test_extraction_answers_what_each_prompt_asks(spark, tmp_path):
         None,
         "https://www.instagram.com/x",
     )
-    assert answer("How can I pay?", SHOP) == (None, None, None, ["Visa", "bank transfer"], None, None, None)
-    assert answer("All goods", None) == ([], [], None, None, None, None, None)
+    assert answer("How can I pay?", SHOP) == (None, None, None, None, ["Visa", "bank transfer"], None, None, None)
+    assert answer("All goods", None) == ([], [], [], None, None, None, None, None)
+
+
+def test_products_and_ways_to_pay_on_ordinary_pages(spark, tmp_path):
+    products = {
+        "<h3>Wool hat</h3> <p>$19.99</p>": [("Wool hat", None, "USD 19.99")],
+        "<h3>Runner</h3><p>by Acme Co</p><p>Was $30</p><p>Now $20</p>": [("Runner", "Acme Co", "USD 20.00")],
+        "Hat $10, Cap $9, Scarf $12": [("Hat", None, "USD 10.00"), ("Cap", None, "USD 9.00"), ("Scarf", None, "USD 12.00")],
+        "Coat €1.299,00<br>Hat 19,99 €": [("Coat", None, "EUR 1299.00"), ("Hat", None, "EUR 19.99")],
+        "Screen 24 INR 1,20,000<br>Odd $1,2.345": [("Screen 24", None, "INR 120000.00"), ("Odd", None, None)],
+        "Lamp, ask us (Original Price: $211)<br>Please ask us": [("Lamp", None, None)],
+    }
+    modes = {
+        "No fees when you pay with Visa or PayPal": ["Visa", "PayPal"],
+        "We accept JCB, Discover, RuPay and Paytm": ["JCB", "Discover", "RuPay", "Paytm"],
+        "We don't accept PayPal or Bitcoin, only debit cards. Visa is not accepted.": ["debit card"],
+    }
+    pages = [(no, None, html) for no, html in enumerate([*products, *modes])]
+    found = sorted(page_product_extraction(spark, data_folder(tmp_path, pages=(PAGES, pages))).collect())
+    listed = [list(zip(row.product_names, row.product_vendors, row.product_prices)) for row in found]
+    assert listed == [*products.values(), *[[]] * len(modes)]
+    assert [row.payment_modes for row in found[len(products) :]] == list(modes.values())
 
 
-def test_extraction_finds_the_listed_products_on_home_pages(spark, data_dir):
-    pages = {
-        row["request_id"]: row["page_text"] for row in read_rows(data_dir, "scrapes") if row["page_text"] is not None
-    }
-    found = {row.request_id: row.product_names for row in shop_page_extraction(spark, data_dir).collect()}
-    in_bold = [
-        (request_id, name) for request_id, page in pages.items() for name in re.findall(r"- \*\*(.+)\*\* now \$", page)
-    ]
-    assert found.keys() == pages.keys() and len(in_bold) > 100
-    assert all(name in found[request_id] for request_id, name in in_bold)
+def test_extraction_finds_exactly_the_listed_products_on_home_pages(spark, data_dir):
+    layouts = (
+        r"- \*\*(.+)\*\* now \$([\d,]+)", r"\* (.+?): \$([\d,]+\.\d\d)", r"- Save .*?! (.+) at \$([\d,.]+)",
+        r"- (.+) for \$([\d,.]+)", r"- (.+ sampler) \$(\d+)", r"- (.+), ask us ()",
+    )
+
+    def listed(page):
+        offers = [next(filter(None, (re.match(layout, line) for layout in layouts)), None) for line in page.split("\n")]
+        return {(one[1], f"USD {float(one[2].replace(',', '')):.2f}" if one[2] else None) for one in offers if one}
+
+    scrapes = read_rows(data_dir, "scrapes")
+    expected = {row["request_id"]: listed(row["page_text"]) for row in scrapes if row["page_text"] is not None}
+    found = shop_page_extraction(spark, data_dir).collect()
+    assert sum(map(len, expected.values())) > 300
+    assert {row.request_id: set(zip(row.product_names, row.product_prices)) for row in found} == expected
 
 
 def test_every_captured_page_gets_an_answer(spark, data_dir):
