@@ -6,25 +6,26 @@ document's score for a question sums the weights of the question's distinct word
 
 Common words tie nearly every question to nearly every document, so the two are never joined row by
 row. Documents are dealt into shards and questions into blocks; a task scores one block against one
-shard and keeps only the best few.
+shard and keeps only the best few. It skips, exactly, the documents that cannot reach them.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import predict_batch_udf, vector_to_array
+from pyspark import Accumulator
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyglass.functions.embedding import WORD, with_hashed_embedding
 from tallyglass.functions.text import WHITE_SPACE
 from tallyglass.operators.profiles import DATASET_IDS, profile_documents
-from tallyglass.plans.neighbours import nearest_neighbours
-from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING
+from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, hot_key_salts
+from tallyglass.plans.vector_index import extend_index, search_index
 from tallyglass.sources.storage import (
     current_folders,
     ensure_checkpoint_dir,
@@ -34,19 +35,23 @@ from tallyglass.sources.storage import (
     next_version,
 )
 
-# A word is a run of letters and digits in the lower-cased text.
-WORD = r"[\p{L}\p{N}]+"
 TOP_DOCUMENTS = 5
 # Scores are compared to this many decimals, so that the order of additions cannot break a tie.
 SCORE_DECIMALS = 9
 # The session setting for the index entries, and the question words, that one task holds, and its default.
 POSTINGS_SETTING, TASK_POSTINGS = "spark.tallyglass.taskPostings", "2000000"
+# The index entries that a question skips may add up to this part of the score that a document has to reach.
+SKIPPED_PART = 0.6
+# The vocabulary keeps this many of the greatest shares of each word.
+SHARES_KEPT = 10
+# A task holds about this many pairs of a question and an index entry at a time.
+PAIRS_PER_STEP = 200_000
 
 OUTCOMES = "item_id bigint, route string, doc_id bigint, dataset string"
 # Neighbouring ids share a bucket of the outcome table, so a load of recent questions rewrites few of them.
 IDS_PER_BUCKET, BUCKETS = 10_000_000, 1024
 
-HASHING_MODEL, HASHED_DIMENSIONS = "word-hash", 256
+HASHING_MODEL, HASHED_DIMENSIONS = "weighted-word-hash", 1024
 TEXTS_PER_MODEL_CALL = 256
 
 
@@ -61,7 +66,7 @@ def index_documents(
 ) -> None:
     """Replace a search index: ``postings`` has each document's words and their share, ``vocabulary`` each word's idf.
 
-    If ``for_words`` has few enough distinct words to broadcast, the index covers only those.
+    With ``for_words`` the index covers those words alone, and serves no other search.
     """
     # Shuffling the texts once is cheaper than shuffling their words, and evens out the tasks.
     occurrences = (
@@ -77,6 +82,10 @@ def index_documents(
         wanted = for_words.select("word").distinct()
         if wanted.count() <= int(spark.conf.get(BROADCAST_SETTING, BROADCAST_ROWS)):
             occurrences = occurrences.join(F.broadcast(wanted), "word", "left_semi")
+        else:
+            salt, every_salt = hot_key_salts(occurrences, ["word"])
+            salted = wanted.withColumn("salt", every_salt)
+            occurrences = occurrences.withColumn("salt", salt).join(salted, ["word", "salt"], "left_semi")
     postings = (
         occurrences.groupBy("doc_id", "source", "length", "word")
         .agg((F.count("*") / F.col("length")).alias("share"))
@@ -84,73 +93,152 @@ def index_documents(
     )
     postings.write.mode("overwrite").parquet(f"{index}/postings")
 
+    # The greatest share in each of a few parts of the corpus: that many documents have at least the smallest of them.
+    part = F.pmod(F.hash("doc_id"), F.lit(SHARES_KEPT))
+    greatest = F.array(*[F.max(F.when(part == number, F.col("share"))) for number in range(SHARES_KEPT)])
     vocabulary = (
         spark.read.schema(postings.schema)
         .parquet(f"{index}/postings")
         .groupBy("word")
-        .agg(F.count("*").alias("documents"))
+        .agg(F.count("*").alias("documents"), F.sort_array(F.array_compact(greatest), asc=False).alias("top_shares"))
         .withColumn("idf", F.log(documents.select(F.count("*")).scalar() / F.col("documents")))
     )
     vocabulary.write.mode("overwrite").parquet(f"{index}/vocabulary")
 
 
-def best_documents(postings: DataFrame, vocabulary: DataFrame, words: DataFrame, k: int = TOP_DOCUMENTS) -> DataFrame:
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges laid end to end: the range that each position belongs to, and its number in that range's terms."""
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    return owner, (starts - np.cumsum(lengths) + lengths)[owner] + np.arange(len(owner))
+
+
+def _score_shard(questions: pa.Table, entries: pa.Table, k: int, scored: Accumulator | None) -> pa.Table:
+    """The best ``k`` documents of a shard for each question, without scoring those that cannot be among them.
+
+    The heaviest few entries of each word give a score that the k-th best document must reach. Every common
+    word then gets a cut, such that the cuts add up to well under that score, and its entries below the cut
+    are skipped. A document is scored in full only if what it has above the cuts can make up the difference.
+    """
+    # Adding a question's words in a fixed order gives copies of a text exactly the same score.
+    questions = questions.sort_by([("item_id", "ascending"), ("word", "ascending")])
+    known = pc.unique(questions["word"])
+    word, term_word = (pc.index_in(side["word"], known).to_numpy().astype(np.int64) for side in (entries, questions))
+    item_ids, first_term, asker, n_terms = np.unique_all(questions["item_id"].to_numpy())
+    doc_ids, doc = np.unique(entries["doc_id"].to_numpy(), return_inverse=True)
+    idf = np.zeros(len(known))
+    idf[term_word] = questions["idf"].to_numpy()
+    weight = entries["share"].to_numpy() * idf[word]
+
+    # The entries are looked up by document and word, and walked by word and falling weight. No weight reaches 64.
+    cells, depths = doc * len(known) + word, 64.0 * word - weight
+    by_cell, by_depth = np.argsort(cells), np.argsort(depths)
+    cells, depths = cells[by_cell], depths[by_depth]
+    list_length = np.bincount(word, minlength=len(known))
+    list_start = (np.cumsum(list_length) - list_length)[term_word]
+
+    def best_of(question: np.ndarray, document: np.ndarray, score: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+        """The positions of each question's best pairs, and their places from 0."""
+        order = np.lexsort((document, -score.round(SCORE_DECIMALS), question))
+        place = np.arange(len(order)) - np.searchsorted(question[order], question[order])
+        return order[place < count], place[place < count]
+
+    def score_in_full(question: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pair, term = _ranges(first_term[question], n_terms[question])
+        wanted = document[pair] * len(known) + term_word[term]
+        at = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
+        is_held = cells[at] == wanted
+        if scored is not None:
+            scored.add(len(question))
+        return np.bincount(pair, weight[by_cell[at]] * is_held), np.bincount(pair, is_held) == n_terms[question]
+
+    def walk(depth: np.ndarray, cut: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For some questions at a time: the pairs in their words' first entries, with their weight above the cuts."""
+        step = np.cumsum(np.bincount(asker, depth))[asker] // PAIRS_PER_STEP
+        for terms in np.split(np.arange(len(asker)), np.flatnonzero(np.diff(step)) + 1):
+            term, entry = _ranges(list_start[terms], depth[terms])
+            term, entry = terms[term], by_depth[entry]
+            if len(entry):
+                pairs, pair = np.unique(asker[term] * len(doc_ids) + doc[entry], return_inverse=True)
+                yield *np.divmod(pairs, len(doc_ids)), np.bincount(pair, np.maximum(weight[entry] - cut[term], 0))
+
+    to_reach = np.zeros(len(item_ids))
+    np.maximum.at(to_reach, asker, questions["sure_score"].to_numpy())
+    for question, document, partial in walk(np.minimum(list_length, k)[term_word], np.zeros(len(asker))):
+        seeds, _ = best_of(question, document, partial, 2 * k)
+        score, _ = score_in_full(question[seeds], document[seeds])
+        best, place = best_of(question[seeds], document[seeds], score, k)
+        np.maximum.at(to_reach, question[seeds][best[place == k - 1]], score[best[place == k - 1]])
+    to_reach = np.maximum(to_reach - 4 * 10.0**-SCORE_DECIMALS, 0)
+
+    usual = np.where(list_length > 4 * k, np.bincount(word, weight, len(known)) / np.maximum(list_length, 1), 0)[term_word]
+    cut = SKIPPED_PART * to_reach[asker] * usual / np.maximum(np.bincount(asker, usual)[asker], 1e-300)
+    skipped = np.bincount(asker, cut)
+    hits = [pa.schema({"item_id": "int64", "doc_id": "int64", "score": "float64", "has_all_words": "bool"}).empty_table()]
+    for question, document, excess in walk(np.searchsorted(depths, 64.0 * term_word - cut, "right") - list_start, cut):
+        can_reach = excess + skipped[question] >= to_reach[question]
+        if can_reach.any():
+            question, document = question[can_reach], document[can_reach]
+            score, has_all_words = score_in_full(question, document)
+            best, _ = best_of(question, document, np.where(score > 0, score, -1), k)
+            best = best[score[best] > 0]
+            columns = [item_ids[question[best]], doc_ids[document[best]], score[best], has_all_words[best]]
+            hits.append(pa.table(columns, schema=hits[0].schema))
+    return pa.concat_tables(hits)
+
+
+def best_documents(
+    postings: DataFrame, vocabulary: DataFrame, words: DataFrame, k: int = TOP_DOCUMENTS, scored: Accumulator | None = None
+) -> DataFrame:
     """For ``question_words``: each question's ``k`` best documents with a positive score, by ``place``.
 
-    ``has_all_words`` says whether the document holds every word of the question.
+    ``has_all_words`` says whether the document holds every word of the question. The number of pairs
+    of a question and a document that had to be scored is added to ``scored``.
     """
     spark = words.sparkSession
     ensure_checkpoint_dir(spark)
-    terms = words.select("item_id", "word").join(vocabulary, "word", "left").fillna(0).checkpoint()
+    salt, every_salt = hot_key_salts(words, ["word"])
+    terms = (
+        words.select("item_id", "word", salt.alias("salt"))
+        .join(vocabulary.withColumn("salt", every_salt), ["word", "salt"], "left")
+        .drop("salt")
+        .fillna(0)
+        # So many documents get at least this score from the one word, which lets every shard skip weaker ones.
+        .withColumn("sure_score", F.col("idf") * F.zeroifnull(F.try_element_at("top_shares", F.lit(k))))
+        .drop("top_shares")
+        .checkpoint()
+    )
 
     limit = int(spark.conf.get(POSTINGS_SETTING, TASK_POSTINGS))
     sizes = terms.groupBy("word", "documents").count().agg(F.sum("count"), F.sum("documents")).first()
     term_count, posting_count = (size or 1 for size in sizes)
     blocks, shards = math.ceil(term_count / limit), math.ceil(posting_count / limit)
     # Where that leaves cores idle, the larger side is cut further.
-    spare = math.ceil(spark.sparkContext.defaultParallelism / (blocks * shards))
+    cores = spark.sparkContext.defaultParallelism
+    spare = math.ceil(cores / (blocks * shards))
     blocks, shards = (blocks * spare, shards) if term_count > posting_count else (blocks, shards * spare)
+    partitions = min(blocks * shards, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
     terms = terms.withColumn("first_task", F.pmod(F.hash("item_id"), F.lit(blocks)) * shards)
     first_task, shard = F.col("first_task"), F.pmod(F.hash("doc_id"), F.lit(shards))
     every_shard = F.explode(F.sequence(first_task, first_task + shards - 1))
-    asked = terms.select("item_id", "word", "idf", every_shard.alias("task"))
+    asked = terms.select("item_id", "word", "idf", "sure_score", every_shard.alias("task"))
     wanted = terms.select("first_task", "word").distinct()
     if term_count <= int(spark.conf.get(BROADCAST_SETTING, BROADCAST_ROWS)):
-        wanted = F.broadcast(wanted)
-    offered = postings.join(wanted, "word").select("doc_id", "word", "share", (first_task + shard).alias("task"))
-
-    def score_shard(questions: pa.Table, entries: pa.Table) -> pa.Table:
-        # Adding a question's words in a fixed order gives copies of a text exactly the same score.
-        questions = questions.sort_by([("item_id", "ascending"), ("word", "ascending")])
-        known = pc.unique(questions["word"])
-        entry_word, question_word = (pc.index_in(side["word"], known).to_numpy() for side in (entries, questions))
-        by_word = np.argsort(entry_word)
-        starts = np.searchsorted(entry_word[by_word], np.arange(len(known) + 1))
-        idf = np.zeros(len(known))
-        idf[question_word] = questions["idf"].to_numpy()
-        weights = (entries["share"].to_numpy() * idf[entry_word])[by_word]
-        doc_ids, doc_of = np.unique(entries["doc_id"].to_numpy()[by_word], return_inverse=True)
-
-        hits = []
-        item_ids, firsts = np.unique(questions["item_id"].to_numpy(), return_index=True)
-        for item_id, own_words in zip(item_ids, np.split(question_word, firsts[1:])):
-            lists = [slice(starts[word], starts[word + 1]) for word in own_words]
-            holders = np.concatenate([doc_of[part] for part in lists])
-            scores = np.bincount(holders, np.concatenate([weights[part] for part in lists]))
-            cut = np.partition(scores, -k)[-k] - 10.0**-SCORE_DECIMALS if len(scores) > k else 0
-            near = np.flatnonzero((scores >= cut) & (scores > 0))
-            for doc in near[np.argsort(-scores[near].round(SCORE_DECIMALS), kind="stable")[:k]]:
-                hits.append((item_id, doc_ids[doc], scores[doc], np.count_nonzero(holders == doc) == len(own_words)))
-        rows = np.array(hits, [("item_id", "i8"), ("doc_id", "i8"), ("score", "f8"), ("has_all_words", "?")])
-        return pa.table({name: rows[name].copy() for name in rows.dtype.names})
+        offered = postings.join(F.broadcast(wanted), "word")
+    else:
+        salt, every_salt = hot_key_salts(postings, ["word"])
+        offered = postings.withColumn("salt", salt).join(wanted.withColumn("salt", every_salt), ["word", "salt"])
+    offered = offered.select("doc_id", "word", "share", (first_task + shard).alias("task"))
 
     best_first = Window.partitionBy("item_id").orderBy(F.round("score", SCORE_DECIMALS).desc(), "doc_id")
     return (
-        asked.repartitionById(blocks * shards, "task")
+        asked.repartitionById(partitions, "task")
         .groupBy("task")
-        .cogroup(offered.repartitionById(blocks * shards, "task").groupBy("task"))
-        .applyInArrow(score_shard, "item_id bigint, doc_id bigint, score double, has_all_words boolean")
+        .cogroup(offered.repartitionById(partitions, "task").groupBy("task"))
+        .applyInArrow(
+            lambda questions, entries: _score_shard(questions, entries, k, scored),
+            "item_id bigint, doc_id bigint, score double, has_all_words boolean",
+        )
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= k)
     )
@@ -310,8 +398,8 @@ def embed_texts(
     """Store a vector for each distinct non-blank ``text`` that has none yet, and return all of the model's vectors.
 
     Vectors are keyed by ``text_id``, the SHA-256 of the text. ``load_model`` runs once per worker
-    and returns a function from texts to a matrix. Without it, a vector is the text's hashed word
-    counts scaled to length 1, which matches shared words rather than meaning.
+    and returns a function from texts to a matrix. Without it, a vector is made of the text's
+    hashed words, and is null if it has none.
     """
     if (load_model is None) != (model_name == HASHING_MODEL):
         raise ValueError("give model_name and load_model together, so that different models' vectors never mix")
@@ -328,10 +416,7 @@ def embed_texts(
         embed = predict_batch_udf(load_model, return_type=T.ArrayType(T.FloatType()), batch_size=TEXTS_PER_MODEL_CALL)
         vectors = missing.select("text_id", embed("text").alias("embedding"))
     else:
-        words = missing.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
-        counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_DIMENSIONS).transform(words)
-        scaled = Normalizer(inputCol="counts", outputCol="direction").transform(counts)
-        vectors = scaled.select("text_id", vector_to_array("direction", "float32").alias("embedding"))
+        vectors = with_hashed_embedding(missing, "text", HASHED_DIMENSIONS).drop("text")
     vectors.write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
@@ -346,9 +431,11 @@ def document_embedding(spark: SparkSession, data_dir: str, output: str | None =
     )
     texts = documents.unionByName(messages)
     vectors = embed_texts(spark, texts, output or new_folder(spark, "embeddings"))
+    keyed = texts.select("source_table", "source_id", F.sha2("text", 256).alias("text_id"))
+    salt, every_salt = hot_key_salts(keyed, ["text_id"])
     return (
-        texts.withColumn("text_id", F.sha2("text", 256))
-        .join(vectors, "text_id")
+        keyed.withColumn("salt", salt)
+        .join(vectors.withColumn("salt", every_salt), ["text_id", "salt"])
         .select("source_table", "source_id", "embedding")
     )
 
@@ -356,23 +443,20 @@ def document_embedding(spark: SparkSession, data_dir: str, output: str | None =
 def document_vector_search(
     spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = TOP_DOCUMENTS
 ) -> DataFrame:
-    """Retrieve each question's most similar documents by cosine, after embedding the texts that the store lacks."""
+    """Retrieve about the most similar documents for each question, by cosine, through a stored vector index.
+
+    A rerun on the same ``output`` embeds and indexes only the documents that were added since.
+    """
+    output = output or new_folder(spark, "embeddings")
+    questions = spark.read.parquet(f"{data_dir}/benchmark.parquet").select(F.col("item_id").alias("id"), "text")
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+
+    vectors = embed_texts(spark, documents, output)
+    keyed = documents.select(F.col("doc_id").alias("id"), F.sha2("text", 256).alias("text_id"))
+    salt, every_salt = hot_key_salts(keyed, ["text_id"])
     ensure_checkpoint_dir(spark)
-    questions = spark.read.parquet(f"{data_dir}/benchmark.parquet").select(
-        F.col("item_id").alias("id"), "text", F.lit(True).alias("is_question")
-    )
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select(
-        F.col("doc_id").alias("id"), "text", F.lit(False).alias("is_question")
-    )
-    texts = questions.unionByName(documents)
+    embedded = keyed.withColumn("salt", salt).join(vectors.withColumn("salt", every_salt), ["text_id", "salt"])
+    extend_index(embedded.select("id", "embedding").checkpoint(), f"{output}/index")
 
-    vectors = embed_texts(spark, texts, output or new_folder(spark, "embeddings"))
-    points = (
-        texts.withColumn("text_id", F.sha2("text", 256))
-        .join(vectors.where((F.array_max("embedding") != 0) | (F.array_min("embedding") != 0)), "text_id")
-        .select("id", "is_question", F.lit("all").alias("scope"), F.col("embedding").alias("vector"))
-        .checkpoint()
-    )
-    asked, stored = points.where(F.col("is_question")), points.where(~F.col("is_question"))
-    found = nearest_neighbours(asked, stored, k, by_direction=True)
+    found = search_index(with_hashed_embedding(questions.distinct(), "text", HASHED_DIMENSIONS), f"{output}/index", k)
     return found.select(F.col("query_id").alias("item_id"), "place", F.col("item_id").alias("doc_id"), "cosine")

@@ -2,22 +2,26 @@
 
 Rows of ``chat_requests`` with one ``request_id`` are copies and count once. Unless a job says
 otherwise, a question only recalls memories of its own session.
+
+A *store* is a Parquet table with one partition for each ``bucket`` of sessions. Its number of buckets and
+its last id are kept under ``_head``, so saving a load reads only the buckets of that load's sessions.
 """
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection
 from contextlib import closing
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyglass.functions.embedding import with_hashed_embedding
 from tallyglass.functions.text import WHITE_SPACE
 from tallyglass.operators.conversations import NOTHING, RECENT_EVENTS
-from tallyglass.plans.neighbours import as_matrix, nearest_neighbours, seed_centres
+from tallyglass.plans.neighbours import nearest_neighbours
 from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, block_number, hot_key_salts, running_totals
+from tallyglass.plans.vector_index import CENTRES, build_index, extend_index, search_index
 from tallyglass.sources.schemas import MEMORIES
 from tallyglass.sources.storage import current_folders, ensure_checkpoint_dir, find_paths, new_folder, next_version
 
@@ -28,16 +32,16 @@ ANONYMOUS = "anonymous"
 IDENTITY = ["session_id", "user_id", "message"]
 # The store also records which request a memory was saved from.
 STORE = f"request_id bigint, {MEMORIES}"
+# A new store gets a bucket for this many memories, within these limits.
+MEMORIES_PER_BUCKET, FEWEST_BUCKETS, MOST_BUCKETS = 500_000, 8, 65_536
+# The size of the vectors that are made from messages.
+TEXT_DIMENSIONS = 256
 
 # The memory section of the supervisor's prompt, and its two placeholders.
 MEMORY_SLOT, TRACE_SLOT = "{{retrieved_memory}}", "{{episodic_trace}}"
 CONTEXT_TEMPLATE = f"--- SEMANTIC MEMORY ---\n{MEMORY_SLOT}\n\n--- EPISODIC MEMORY ---\n{TRACE_SLOT}"
 
-# This reach finds about 99 in 100 true neighbours, even among 64-dimensional vectors without clusters.
-APPROXIMATE_REACH = 0.3
-INDEX_LISTS, CANDIDATES_PER_LIST = 100, 32
-# The index has settled when moving its centres would raise the mean cosine by no more than this.
-SETTLED_COSINE_GAIN = 0.0009
+INDEX_LISTS = 100
 
 # The environment variables that name the PostgreSQL database, and how many tasks may use it at a time.
 URL_VARIABLE = "TALLYGLASS_JDBC_URL"
@@ -54,24 +58,52 @@ def memory_candidates(requests: DataFrame) -> DataFrame:
         requests.where((F.col("session_id") != "") & F.col("message").isNotNull())
         .withColumn("user_id", F.coalesce("user_id", F.lit(ANONYMOUS)))
         .withColumn("message", F.btrim("message", F.lit(WHITE_SPACE)))
-        .select("request_id", *IDENTITY, "embedding", "ts", "logged_ts")
+        .select("request_id", *IDENTITY, *[name for name in ("embedding", "ts", "logged_ts") if name in requests.columns])
     )
 
 
-def save_memories(spark: SparkSession, requests: DataFrame, store: str, *, first_by: str = "ts") -> DataFrame:
+def read_memories(spark: SparkSession, store: str, *, buckets: Collection[int] | None = None) -> DataFrame:
+    """The memories of a store, or of some of its buckets. Files that lie in the store itself belong to every bucket."""
+    chosen = "*" if buckets is None else f"{{{','.join(map(str, buckets or [None]))}}}"
+    paths = find_paths(spark, f"{store}/bucket={chosen}") + find_paths(spark, f"{store}/*.parquet")
+    return spark.read.schema(STORE).option("recursiveFileLookup", True).parquet(*paths)
+
+
+def _bucket_of_session(spark: SparkSession, store: str, first_load: DataFrame) -> Column:
+    """A store's bucket for ``session_id``. A new store takes its number of buckets from the size of its first load."""
+    layout = f"{store}/_head/layout"
+    if not find_paths(spark, f"{layout}/_SUCCESS"):
+        wanted = F.greatest(F.ceil(F.count("*") / MEMORIES_PER_BUCKET), F.lit(FEWEST_BUCKETS))
+        first_load.agg(F.least(wanted, F.lit(MOST_BUCKETS)).alias("buckets")).write.mode("overwrite").json(layout)
+    return F.pmod(F.xxhash64("session_id"), F.lit(spark.read.json(layout, "buckets bigint").first().buckets))
+
+
+def start_store(spark: SparkSession, memories: DataFrame, store: str) -> None:
+    """Fill a new store with existing memories, as they stand. A store that holds some already is left alone."""
+    if not find_paths(spark, f"{store}/{{_SUCCESS,*.parquet}}"):
+        rows = memories.withColumn("bucket", _bucket_of_session(spark, store, memories))
+        rows.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(store)
+
+
+def save_memories(
+    spark: SparkSession, requests: DataFrame, store: str, *, first_by: str = "ts", from_text: bool = False
+) -> DataFrame:
     """Append the questions that the store does not hold yet, under the next free ids, and return them.
 
     Of equal questions the first by ``first_by`` is saved. They are checked against the store itself,
-    so a rerun saves nothing, and one after a broken write saves just what is missing.
+    so a rerun saves nothing, and one after a broken write saves just what is missing. With ``from_text``
+    the requests need no ``embedding``: only those that pass the check are embedded.
     """
     ensure_checkpoint_dir(spark)
-    stored = spark.read.schema(STORE).parquet(*find_paths(spark, store))
-    candidates = memory_candidates(requests)
-
-    # A small load meets only the memories of its own sessions, and the rest of the store is not shuffled.
-    known, sessions = stored.select(*IDENTITY), candidates.select("session_id").distinct()
-    if sessions.count() <= int(spark.conf.get(BROADCAST_SETTING, BROADCAST_ROWS)):
-        known = known.join(F.broadcast(sessions), "session_id", "left_semi")
+    candidates = memory_candidates(requests.drop("embedding") if from_text else requests)
+    bucket = _bucket_of_session(spark, store, candidates)
+    touched, session_count = candidates.select("session_id").distinct().agg(F.collect_set(bucket), F.count("*")).first()
+    stored = read_memories(spark, store, buckets=touched)
+
+    # A small load meets only the memories of its own sessions, and the rest of their buckets is not shuffled.
+    known = stored.select(*IDENTITY)
+    if session_count <= int(spark.conf.get(BROADCAST_SETTING, BROADCAST_ROWS)):
+        known = known.join(F.broadcast(candidates.select("session_id").distinct()), "session_id", "left_semi")
     unsaved = (
         candidates.withColumn("turn", F.row_number().over(Window.partitionBy(IDENTITY).orderBy(first_by, "request_id")))
         .where(F.col("turn") == 1)
@@ -79,17 +111,24 @@ def save_memories(spark: SparkSession, requests: DataFrame, store: str, *, first
         .checkpoint()
     )
 
-    last_id = stored.agg(F.max("id")).first()[0] or 0
-    numbered = running_totals(unsaved, [], ["request_id"], place=F.lit(1))
-    numbered.withColumn("id", F.col("place") + last_id).select(*stored.columns).write.mode("append").parquet(store)
-    return spark.read.schema(STORE).parquet(store).where(F.col("id") > last_id)
+    # Ids are reserved before they are used, so a broken write leaves a gap and never a repeated id.
+    counter = f"{store}/_head/last_id"
+    ids = spark.read.json(counter, "id bigint") if find_paths(spark, f"{counter}/_SUCCESS") else read_memories(spark, store)
+    last_id = ids.agg(F.max("id")).first()[0] or 0
+    unsaved.agg((F.count("*") + last_id).alias("id")).write.mode("overwrite").json(counter)
+
+    rows = running_totals(unsaved, [], ["request_id"], place=F.lit(1)).withColumn("id", F.col("place") + last_id)
+    if from_text:
+        rows = with_hashed_embedding(rows, "message", TEXT_DIMENSIONS)
+    rows = rows.select(*stored.columns, bucket.alias("bucket"))
+    rows.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(store)
+    return read_memories(spark, store, buckets=touched).where(F.col("id") > last_id)
 
 
 def memory_save(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the users' questions to the store ``memories``. A new store starts as a copy of the given one."""
     store = f"{output or new_folder(spark, 'memories')}/memories"
-    if not find_paths(spark, f"{store}/*.parquet"):
-        spark.read.parquet(f"{data_dir}/memories.parquet").write.mode("append").parquet(store)
+    start_store(spark, spark.read.parquet(f"{data_dir}/memories.parquet"), store)
     requests = spark.read.parquet(f"{data_dir}/chat_requests.parquet")
     return save_memories(spark, requests, store)
 
@@ -115,6 +154,55 @@ def recall(
     return found.withColumnsRenamed({"query_id": "request_id", "item_id": "memory_id"})
 
 
+def recall_by_text(
+    spark: SparkSession, requests: DataFrame, memories: DataFrame, *, k: int = TOP_K, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """Recall for requests that have only a ``message``, from memories that were saved from text too."""
+    return recall(with_hashed_embedding(requests, "message", TEXT_DIMENSIONS), memories, k, min_score)
+
+
+def memory_from_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the store on raw text: embed the given memories, recall among them for each question, and save the new ones.
+
+    Returns the vector of every memory and request, and for a request what it recalled and whether it was saved.
+    """
+    ensure_checkpoint_dir(spark)
+    store = f"{output or new_folder(spark, 'memories')}/text_memories"
+    memories = spark.read.parquet(f"{data_dir}/memories.parquet")
+    requests = (
+        spark.read.parquet(f"{data_dir}/chat_requests.parquet")
+        .where((F.col("session_id") != "") & F.col("message").isNotNull())
+        .select("request_id", *IDENTITY, "ts")
+        .distinct()
+        .checkpoint()
+    )
+
+    start_store(spark, with_hashed_embedding(memories, "message", TEXT_DIMENSIONS), store)
+    save_memories(spark, requests, store, from_text=True)
+    stored = read_memories(spark, store)
+    given = stored.where(F.col("request_id").isNull())
+    recalled = (
+        recall_by_text(spark, requests, given)
+        .groupBy("request_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "memory_id")))["memory_id"].alias("recalled"))
+    )
+
+    of_requests = (
+        with_hashed_embedding(requests, "message", TEXT_DIMENSIONS)
+        .join(recalled, "request_id", "left")
+        .join(stored.select("request_id", "id"), "request_id", "left")
+        .select(
+            F.lit("request").alias("source"),
+            F.col("request_id").alias("source_id"),
+            "embedding",
+            F.coalesce("recalled", F.array()).alias("recalled"),
+            F.col("id").isNotNull().alias("saved"),
+        )
+    )
+    of_memories = given.select(F.lit("memory").alias("source"), F.col("id").alias("source_id"), "embedding")
+    return of_memories.unionByName(of_requests, allowMissingColumns=True)
+
+
 def memory_retrieve(spark: SparkSession, data_dir: str, *, k: int = TOP_K, min_score: float = MIN_SCORE) -> DataFrame:
     """Recall for every question the closest memories of its session that reach the minimum score."""
     requests = spark.read.parquet(f"{data_dir}/chat_requests.parquet")
@@ -165,20 +253,6 @@ def memory_similarity_report(
     )
 
 
-def memory_approx_neighbours(
-    spark: SparkSession, data_dir: str, *, k: int = TOP_K, reach: float = APPROXIMATE_REACH
-) -> DataFrame:
-    """Find about the most similar memories of the whole store for each question, with their true cosine."""
-    has_direction = (F.array_max("embedding") != 0) | (F.array_min("embedding") != 0)
-    requests = spark.read.parquet(f"{data_dir}/chat_requests.parquet").where(has_direction)
-    memories = spark.read.parquet(f"{data_dir}/memories.parquet").where(has_direction)
-
-    columns = [F.lit("all").alias("scope"), F.col("embedding").alias("vector")]
-    questions = requests.select(F.col("request_id").alias("id"), *columns).dropDuplicates(["id"])
-    found = nearest_neighbours(questions, memories.select("id", *columns), k, by_direction=True, reach=reach)
-    return found.select(F.col("query_id").alias("request_id"), "place", F.col("item_id").alias("memory_id"), "cosine")
-
-
 def chat_context(spark: SparkSession, data_dir: str, *, template: str = CONTEXT_TEMPLATE) -> DataFrame:
     """Fill the prompt's template with what both memories held at the moment of each question.
 
@@ -288,67 +362,53 @@ def chat_memory_replay(spark: SparkSession, data_dir: str, output: str | None =
 def memory_index_lists(
     spark: SparkSession, data_dir: str, output: str | None = None, *, lists: int = INDEX_LISTS
 ) -> DataFrame:
-    """Cluster the memories by direction, and store the ``centres``, and the ``lists`` with one partition each.
-
-    This is spherical k-means. Every pass sums the members of each list inside the tasks, so only
-    the centres, and at the start a fixed number of candidates for them, ever leave the executors.
-    """
-    output = output or new_folder(spark, "memory-index")
-    has_direction = (F.array_max("embedding") != 0) | (F.array_min("embedding") != 0)
-    memories = spark.read.schema(MEMORIES).parquet(f"{data_dir}/memories.parquet").where(has_direction)
-    vectors = memories.select("embedding")
-
-    # Thinning by hash first keeps every task from sending its own full set of candidates.
-    wanted, digest = lists * CANDIDATES_PER_LIST, F.xxhash64("embedding")
-    distinct = vectors.agg(F.approx_count_distinct(digest)).first()[0]
-    centres = np.empty((0, 0))
-    if distinct:
-        thinned = vectors.where(F.pmod(digest, F.lit(distinct)) < 2 * wanted)
-        drawn = thinned.distinct().orderBy(digest).limit(wanted).toArrow()["embedding"].combine_chunks()
-        seeds = seed_centres(as_matrix(drawn, unit_length=True), lists)
-        centres = _directions(seeds, otherwise=np.eye(1, seeds.shape[1]))
-
-    def sum_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One row per list: the sum of its members' directions, and last their number.
-        sums = np.zeros((len(centres), centres.shape[1] + 1))
-        for batch in filter(len, batches):
-            points = as_matrix(batch["embedding"], unit_length=True)
-            np.add.at(sums, (points @ centres.T).argmax(axis=1), np.column_stack([points, np.ones(len(points))]))
-        slots = np.flatnonzero(sums)
-        yield pa.record_batch({"slot": slots, "total": sums.flat[slots]})
-
-    while len(centres):
-        partial_sums = vectors.mapInArrow(sum_members, "slot bigint, total double")
-        summed = partial_sums.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
-        totals = np.zeros((len(centres), centres.shape[1] + 1))
-        totals.flat[summed["slot"].to_numpy()] = summed["total"].to_numpy()
-        moved = _directions(totals[:, :-1], otherwise=centres)
-        if (totals[:, :-1] * (moved - centres)).sum() <= SETTLED_COSINE_GAIN * totals[:, -1].sum():
-            break
-        centres = moved
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            cosines = as_matrix(batch["embedding"], unit_length=True) @ centres.T
-            nearest = pa.array(cosines.argmax(axis=1), pa.int32())
-            yield batch.append_column("cosine", pa.array(cosines.max(axis=1))).append_column("list_no", nearest)
-
-    centre_rows = spark.createDataFrame(list(enumerate(centres.tolist())), "list_no int, centre array<double>")
-    centre_rows.repartition(1).write.mode("overwrite").parquet(f"{output}/centres")
-    assigned = memories.mapInArrow(assign, f"{MEMORIES}, cosine double, list_no int")
-    assigned.hint("rebalance", "list_no").write.mode("overwrite").partitionBy("list_no").parquet(f"{output}/lists")
+    """Replace the store's vector index, and return each memory's list with its centre and their cosine."""
+    index = output or new_folder(spark, "memory-index")
+    build_index(spark.read.schema(MEMORIES).parquet(f"{data_dir}/memories.parquet"), index, lists)
     return (
-        spark.read.schema(assigned.schema)
-        .parquet(f"{output}/lists")
-        .join(F.broadcast(spark.read.schema(centre_rows.schema).parquet(f"{output}/centres")), "list_no")
+        spark.read.schema("id bigint, cosine double, list_no int")
+        .parquet(f"{index}/lists")
+        .join(F.broadcast(spark.read.schema(CENTRES).parquet(f"{index}/centres")), "list_no")
         .select("id", "list_no", "centre", "cosine")
     )
 
 
-def _directions(rows: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
-    """The rows scaled to length 1, with ``otherwise`` in place of those that have no length."""
-    lengths = np.linalg.norm(rows, axis=1, keepdims=True)
-    return np.where(lengths > 0, rows / np.where(lengths > 0, lengths, 1), otherwise)
+def search_memories(
+    spark: SparkSession, index: str, requests: DataFrame, *, probes: int = 0, k: int = TOP_K, min_cosine: float = MIN_SCORE
+) -> DataFrame:
+    """Answer questions from the ``probes`` nearest lists of a stored index, across sessions and users.
+
+    With 0, as many lists are probed as it takes to find over 90% of what probing all of them would.
+    """
+    questions = requests.select(F.col("request_id").alias("id"), "embedding").dropDuplicates(["id"])
+    found = search_index(questions, index, k, probes=probes, min_cosine=min_cosine)
+    return found.withColumnsRenamed({"query_id": "request_id", "item_id": "memory_id"})
+
+
+def memory_index_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, built_before: str = "2025-06-01", probes: int = 0
+) -> DataFrame:
+    """Index the earlier memories, append the rest to their lists, and answer every question from the stored index."""
+    index = output or new_folder(spark, "memory-index")
+    memories = spark.read.schema(MEMORIES).parquet(f"{data_dir}/memories.parquet")
+    is_early = (F.col("ts") < F.lit(built_before).cast("timestamp_ntz")).eqNullSafe(True)
+    extend_index(memories.where(is_early), index, INDEX_LISTS)
+    extend_index(memories.where(~is_early), index, INDEX_LISTS)
+    return search_memories(spark, index, spark.read.parquet(f"{data_dir}/chat_requests.parquet"), probes=probes)
+
+
+def memory_approx_neighbours(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = TOP_K, probes: int = 0
+) -> DataFrame:
+    """Find about the most similar memories of the whole store for each question, however far, with their true cosine.
+
+    The index at ``output`` is reused and brought up to date if there is one.
+    """
+    index = output or new_folder(spark, "memory-index")
+    extend_index(spark.read.schema(MEMORIES).parquet(f"{data_dir}/memories.parquet"), index)
+    requests = spark.read.parquet(f"{data_dir}/chat_requests.parquet")
+    found = search_memories(spark, index, requests, probes=probes, k=k, min_cosine=-2.0)
+    return found.select("request_id", "place", "memory_id", "cosine")
 
 
 def upsert_statements(table: str, staging: str) -> tuple[str, str, str]:

@@ -7,7 +7,7 @@ leave it, so pairs are never shuffled.
 An ordinary scope is one tile. A large one is divided into cells around sampled centres, and those
 again, until they fit; its cells are the scopes ``<scope>/0``, ``<scope>/1`` and so on. A query
 searches its own cell first, and then only the cells whose border is nearer than its k-th neighbour
-so far. That is exact; shortening the ``reach`` to other cells makes it approximate and cheaper.
+so far, so the result is exact.
 """
 
 import math
@@ -54,7 +54,6 @@ def nearest_neighbours(
     *,
     radius: float = math.inf,
     by_direction: bool = False,
-    reach: float = 1.0,
 ) -> DataFrame:
     """``query_id``, ``place``, ``item_id``, ``distance`` and ``cosine`` of each query's ``k`` nearest items.
 
@@ -62,6 +61,7 @@ def nearest_neighbours(
     ``time``, and perhaps ``tie``, a query sees only the items that come strictly before it in
     these. Items rank by Euclidean distance, up to ``radius``, and then by lower id.
     ``by_direction`` scales all vectors to length 1 first, and so ranks by cosine similarity.
+    A query may be given in several scopes; the result then holds at least its ``k`` nearest of them all.
     """
     spark = queries.sparkSession
     ensure_checkpoint_dir(spark)
@@ -113,7 +113,7 @@ def nearest_neighbours(
     visits = (
         placed.where(F.col("is_query"))
         .join(bounds, "id", "left")
-        .withColumn("reach", F.coalesce("distance", F.lit(radius)) * reach)
+        .withColumn("reach", F.coalesce("distance", F.lit(radius)))
         .withColumns({"home": F.col("scope"), "scope": F.col("top")})
     )
     for divided, centres in divisions:

@@ -1,5 +1,8 @@
 """The vector memory: saving, searching and indexing. All messages here are made up for the tests."""
 
+import re
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pytest
@@ -7,14 +10,19 @@ from pyspark.errors import PySparkException
 
 from tallyglass.operators.memory import (
     memory_approx_neighbours,
+    memory_from_text,
     memory_index_lists,
+    memory_index_search,
+    read_memories,
     save_memories,
+    search_memories,
+    start_store,
     sync_memories,
     upsert_statements,
 )
-from tallyglass.plans.neighbours import TILE_SETTING, nearest_neighbours
+from tallyglass.plans.neighbours import nearest_neighbours
 from tallyglass.sources.schemas import CHAT_REQUESTS, MEMORIES
-from tests.support import arrow_table, assert_rows, at, data_folder, read_rows, settings, table, tuples, write_rows
+from tests.support import arrow_table, assert_rows, at, data_folder, plan_of, read_rows, table, tuples, write_rows
 
 
 def directions(rows, key):
@@ -47,11 +55,66 @@ def test_approximate_search_keeps_its_recall_on_vectors_without_clusters(spark,
     asked = [{"request_id": no, "embedding": vector} for no, vector in enumerate(vectors[:300])]
     stored = [{"id": no, "embedding": vector} for no, vector in enumerate(vectors[:2] + vectors[300:])]
     folder = data_folder(tmp_path, chat_requests=(CHAT_REQUESTS, asked), memories=(MEMORIES, stored))
-    with settings(spark, {TILE_SETTING: 200}):
-        found = memory_approx_neighbours(spark, folder)
+    found = memory_approx_neighbours(spark, folder)
     assert recall_of(found, directions(asked, "request_id"), directions(stored, "id")) >= 0.9
 
 
+def test_the_stored_index_is_exact_within_the_probed_lists_and_finds_nine_in_ten(spark, data_dir, tmp_path):
+    questions = directions(read_rows(data_dir, "chat_requests"), "request_id")
+    memories = directions(read_rows(data_dir, "memories"), "id")
+    found = memory_index_search(spark, data_dir, str(tmp_path)).collect()
+    centres = np.array([centre for _, centre in sorted(tuples(spark.read.parquet(str(tmp_path / "centres"))))])
+    ids, vectors = np.array(list(memories)), np.array(list(memories.values()))
+    lists = (vectors @ centres.T).argmax(axis=1)
+    assert_rows(spark.read.parquet(str(tmp_path / "lists")).select("id", "list_no"), zip(ids.tolist(), lists.tolist()))
+
+    expected, hits = [], 0
+    for request_id, probed in {row.request_id: row.probed for row in found}.items():
+        cosines = (vectors * questions[request_id]).sum(axis=1)
+        best = [no for no in np.lexsort((ids, -cosines)) if lists[no] in probed and cosines[no] >= 0.75][:5]
+        expected += [(request_id, place, int(ids[no]), int(lists[no]), float(cosines[no])) for place, no in enumerate(best, 1)]
+        hits += (cosines[best] >= np.sort(cosines)[-5] - 1e-6).sum()
+    assert_rows([row[:5] for row in found], expected)
+    assert hits >= 0.9 * sum(min(5, (vectors @ question >= 0.75).sum()) for question in questions.values()) > 0
+    assert spark.read.json(str(tmp_path / "searches")).first().share_of_pairs < 0.2
+
+    one_question = table(spark, CHAT_REQUESTS, [{"request_id": 1, "embedding": centres[7].tolist()}])
+    assert re.search(r"PartitionFilters: \[.*list_no#\d+ = 7", plan_of(search_memories(spark, str(tmp_path), one_question, probes=1)))
+
+
+def test_the_store_runs_on_raw_text(spark, tmp_path):
+    stored = [(1, "s", "u", "refund rates by country"), (2, "s", "u", "weather"), (3, "t", "u", "new"), (4, "s", "u", "?")]
+    messages = [" refund rates by country ", "Refund rates by country?", "new", "new", "!", "refund rates by merchant"]
+    asked = [(no, "s", "u", at(minutes=no), None, message) for no, message in enumerate(messages)]
+    folder = data_folder(tmp_path, memories=(MEMORIES, stored), chat_requests=(CHAT_REQUESTS, asked + asked[:1]))
+    for _ in range(2):
+        found = memory_from_text(spark, folder, folder).toArrow()
+    assert_rows([tuple(row.values()) for row in found.drop("embedding").to_pylist()], [
+        *[("memory", no, None, None) for no in (1, 2, 3, 4)],
+        ("request", 0, [1], False), ("request", 1, [1], True), ("request", 2, [], True), ("request", 3, [], False),
+        ("request", 4, [], True), ("request", 5, [], True),
+    ])
+    vectors = {(row["source"], row["source_id"]): row["embedding"] for row in found.to_pylist()}
+    assert vectors["request", 0] == vectors["memory", 1] and vectors["request", 4] is None
+    assert np.dot(vectors["request", 5], vectors["memory", 1]) > 0.2 + np.dot(vectors["request", 5], vectors["memory", 2])
+    assert read_memories(spark, f"{folder}/text_memories").count() == 8
+
+
+def test_a_small_load_reads_only_its_own_bucket_of_the_store(spark, tmp_path):
+    store = str(tmp_path)
+    start_store(spark, table(spark, MEMORIES, [(no, f"s{no}", "u", "old") for no in range(1, 60)]), store)
+
+    def save(request_id, message):
+        return save_memories(spark, table(spark, CHAT_REQUESTS, [(request_id, "s1", "u", at(), None, message)]), store)
+
+    (own_bucket,) = {Path(file).parent.name for file in save(1, "first").inputFiles()}
+    for file in tmp_path.glob("bucket=*/*.parquet"):
+        if file.parent.name != own_bucket:
+            # Deliberately corrupted, so that reading it fails.
+            file.write_bytes(b"unreadable")
+    assert_rows(save(2, "second").select("id", "message"), [(61, "second")])
+
+
 def test_exact_search_equals_comparing_everything(spark, either_plan):
     random = np.random.default_rng(1)
     items, queries = ((100 + random.normal(size=(n, 3))).astype(np.float32).astype(float) for n in (500, 120))
@@ -117,7 +180,7 @@ def test_saving_skips_what_the_store_holds_as_it_stands(spark, tmp_path):
     saved = save_memories(spark, requests, str(tmp_path))
     assert_rows(saved.select("request_id", "id", "message"), [(2, 10, "padded"), (3, 11, "Known"), (4, 12, "")])
     assert save_memories(spark, requests, str(tmp_path)).count() == 0
-    assert spark.read.parquet(str(tmp_path)).count() == 5
+    assert read_memories(spark, str(tmp_path)).count() == 5
 
 
 def test_a_memory_without_a_message_is_not_synchronized(spark, tmp_path):

@@ -7,8 +7,10 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyglass.operators.documents import (
+    HASHING_MODEL,
     answer_questions,
     best_documents,
     document_embedding,
@@ -19,7 +21,7 @@ from tallyglass.operators.documents import (
     profile_document_search,
     question_words,
 )
-from tests.support import assert_matches_sql, assert_rows, read_rows, sql_of, table
+from tests.support import assert_matches_sql, assert_rows, read_rows, sql_of, table, tuples
 
 DOCUMENTS = "doc_id bigint, source string, text string"
 QUESTIONS = "item_id bigint, text string"
@@ -59,6 +61,19 @@ def test_many_shards_and_question_blocks_give_the_same_ranking(spark, small_data
     assert assert_matches_sql(document_search(spark, small_data_dir), sql_of(document_search), small_data_dir)
 
 
+def test_four_times_the_questions_and_documents_score_far_fewer_than_sixteen_times_the_pairs(spark, data_dir, tmp_path):
+    def pairs_scored(every_nth):
+        index, scored = str(tmp_path / str(every_nth)), spark.sparkContext.accumulator(0)
+        documents = spark.read.parquet(f"{data_dir}/documents.parquet").where(F.col("doc_id") % every_nth == 0)
+        words = question_words(spark.read.parquet(f"{data_dir}/benchmark.parquet").where(F.col("item_id") % every_nth == 0))
+        index_documents(spark, documents, index, for_words=words)
+        postings, vocabulary = spark.read.parquet(f"{index}/postings"), spark.read.parquet(f"{index}/vocabulary")
+        best_documents(postings, vocabulary, words, scored=scored).collect()
+        return scored.value
+
+    assert 0 < pairs_scored(1) < 8 * pairs_scored(4)
+
+
 def test_questions_find_the_columns_that_scoring_every_profile_finds(spark, small_data_dir, tmp_path):
     def words_of(text):
         return re.findall(r"[^\W_]+", (text or "").lower())
@@ -96,22 +111,30 @@ def test_hashed_vectors_bring_texts_with_shared_words_together(spark, data_dir):
     vectors = {row[:2]: np.array(row.embedding) for row in document_embedding(spark, data_dir).collect()}
     messages = {row["id"]: set(row["message"].lower().split()) for row in read_rows(data_dir, "memories")}
     assert {key[1] for key in vectors if key[0] == "memories"} == {no for no, words in messages.items() if words}
-    first, *others = [no for no, words in messages.items() if words]
+    first, *others = [no for no, words in messages.items() if any(map(str.isalnum, "".join(words)))]
     similarity = [vectors["memories", first] @ vectors["memories", no] for no in others]
     shared = [len(messages[first] & messages[no]) / len(messages[first] | messages[no]) for no in others]
     assert np.linalg.norm(vectors["memories", first]) == pytest.approx(1, abs=1e-6)
     assert np.corrcoef(similarity, shared)[0, 1] > 0.7
 
 
-def test_vector_search_returns_the_most_similar_documents(spark, data_dir, tmp_path):
+def test_vector_search_finds_the_most_similar_documents_and_those_that_quote_the_question(spark, data_dir, tmp_path):
     found = document_vector_search(spark, data_dir, str(tmp_path)).collect()
-    vectors = dict(spark.read.parquet(str(tmp_path / "word-hash")).collect())
+    embed_texts(spark, spark.read.parquet(f"{data_dir}/benchmark.parquet"), str(tmp_path))
+    vectors = dict(tuples(spark.read.parquet(str(tmp_path / HASHING_MODEL))))
     questions, documents = (
-        {row[key]: vectors[sha256(row["text"].encode()).hexdigest()] for row in read_rows(data_dir, name)}
+        {row[key]: row["text"] for row in read_rows(data_dir, name)}
         for name, key in (("benchmark", "item_id"), ("documents", "doc_id"))
     )
-    stored = np.array(list(documents.values()))
-    assert len(found) == 5 * len(questions)
-    for item_id, place, doc_id, cosine in found:
-        assert cosine == pytest.approx(np.dot(questions[item_id], documents[doc_id]), abs=1e-6)
-        assert cosine == pytest.approx(np.sort(stored @ questions[item_id])[-place], abs=1e-6)
+
+    def vector(text):
+        return vectors[sha256(text.encode()).hexdigest()]
+
+    stored, hits = np.array([vector(text) for text in documents.values()]), 0
+    for item_id, _, doc_id, cosine in found:
+        assert cosine == pytest.approx(np.dot(vector(questions[item_id]), vector(documents[doc_id])), abs=1e-6)
+        hits += cosine >= np.sort(stored @ vector(questions[item_id]))[-5] - 1e-6
+    assert hits >= 0.9 * 5 * len(questions)
+    quoted = {item_id for item_id, question in questions.items() if any(question in text for text in documents.values())}
+    answered = {row.item_id for row in found if questions[row.item_id] in documents[row.doc_id]}
+    assert len(answered) >= 0.75 * len(quoted) > 0
