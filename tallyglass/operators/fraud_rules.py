@@ -8,6 +8,7 @@ those, and only matches are shuffled. Rows with one ``auth_id`` are copies and c
 import math
 import operator
 import re
+from collections.abc import Iterable
 from functools import cache, reduce
 from itertools import islice
 
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from tallyglass.functions.text import quoted
 from tallyglass.plans.skew import running_totals, spread
+from tallyglass.sources.schemas import MISSING_CATEGORY, MISSING_NUMBER
 
 COMPARISONS = {
     "==": operator.eq,
@@ -28,20 +30,42 @@ COMPARISONS = {
     ">=": operator.ge,
 }
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+MINED_CONDITION = re.compile(r"(?s)(\S+) (<=|>|in|not in) (.*)")
 # One scan tests at most this many rules; more rules take more scans.
 RULES_PER_SCAN = 500
 
 
+def list_values(values: Iterable[str]) -> str:
+    """Values as the operand of ``in``: parted by bars, with a backslash before a bar or backslash of their own."""
+    return "|".join(re.sub(r"[\\|]", r"\\\g<0>", value) for value in values)
+
+
+def _listed_values(operand: str) -> list[str]:
+    return [re.sub(r"(?s)\\(.)", r"\1", value) for value in re.findall(r"(?s)((?:\\.|[^|])*)\|", operand + "|")]
+
+
 def rule_matches(
-    auths: DataFrame, rules: DataFrame, *columns: Column | str, rules_per_scan: int = RULES_PER_SCAN
+    auths: DataFrame, rules: DataFrame, *columns: Column | str, mined: bool = False, rules_per_scan: int = RULES_PER_SCAN
 ) -> DataFrame:
     """``auth_id``, the given columns and ``rule_id`` for every row and each rule that it meets, copies included.
 
     A condition that cannot be read or applied never holds, and neither does one on a null value.
-    ``auths`` may be a stream.
+    Rules that were ``mined`` from a tree may also say ``in`` and ``not in``, and read missing values as
+    the tree did; one of those that cannot be read raises ``ValueError``. ``auths`` may be a stream.
     """
     types = {field.name: field.dataType for field in auths.schema}
 
+    @cache
+    def mined_holds(condition: str | None) -> Column:
+        name, symbol, operand = found.groups() if (found := MINED_CONDITION.fullmatch(condition or "")) else ("", "", "")
+        if symbol in ("in", "not in") and isinstance(types.get(name), T.StringType):
+            is_listed = F.coalesce(auths[quoted(name)], F.lit(MISSING_CATEGORY)).isin(_listed_values(operand))
+            return is_listed if symbol == "in" else ~is_listed
+        if symbol in COMPARISONS and isinstance(types.get(name), T.NumericType) and NUMBER.fullmatch(operand):
+            number = F.nanvl(auths[quoted(name)].cast("double"), F.lit(MISSING_NUMBER))
+            return COMPARISONS[symbol](F.coalesce(number, F.lit(MISSING_NUMBER)), float(operand))
+        raise ValueError(f"the condition {condition!r} cannot be read")
+
     @cache
     def holds(condition: str | None) -> Column:
         parts = (condition or "").split(" ", 2)
@@ -59,21 +83,30 @@ def rule_matches(
         return comparison
 
     def scan(page: list) -> DataFrame:
-        tests = [reduce(operator.and_, map(holds, conditions)).alias(rule_id) for rule_id, conditions in page]
-        tested = auths.unpivot(["auth_id", *columns], tests or [F.lit(False).alias("no_rules")], "rule_id", "is_met")
-        return tested.where(F.col("is_met")).drop("is_met")
+        # The numbers of the rules that a row meets are gathered in one text, which unlike filtering an array
+        # stays in generated code. Only matches become rows.
+        test = mined_holds if mined else holds
+        numbers = [
+            F.when(reduce(operator.and_, map(test, conditions or [None])), str(number))
+            for number, (_, conditions) in enumerate(page)
+        ]
+        met = F.explode_outer(F.split(F.concat_ws(",", *numbers), ","))
+        rule_ids = F.lit([rule_id for rule_id, _ in page]).cast("array<string>")
+        return (
+            auths.select("auth_id", *columns, met.alias("rule_id"))
+            .where(F.col("rule_id") != "")
+            .withColumn("rule_id", F.get(rule_ids, F.col("rule_id").try_cast("int")))
+        )
 
-    remaining = rules.where(F.size("conditions") > 0).select("rule_id", "conditions").toLocalIterator()
+    remaining = rules.select("rule_id", "conditions").toLocalIterator()
     matches = scan(list(islice(remaining, rules_per_scan)))
     while page := list(islice(remaining, rules_per_scan)):
         matches = matches.unionByName(scan(page))
     return matches
 
 
-def fraud_rule_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rules as they are displayed, most confident first."""
-    rules = spark.read.parquet(f"{data_dir}/fraud_rules.parquet")
-
+def list_rules(rules: DataFrame) -> DataFrame:
+    """The rules as they are displayed, most confident first."""
     confidence = F.when(F.abs("confidence") < math.inf, F.col("confidence"))
     # format_number rounds the exact binary value, but halves to even. The only doubles that lie
     # exactly half-way at two decimals are the odd eighths, which round() takes away from zero first.
@@ -90,6 +123,11 @@ def fraud_rule_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fraud_rule_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored rules as they are displayed, most confident first."""
+    return list_rules(spark.read.parquet(f"{data_dir}/fraud_rules.parquet"))
+
+
 def fraud_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every rule on real outcomes: what it matches, and its confidence and recall among labelled payments."""
     auths = spark.read.parquet(f"{data_dir}/card_auths.parquet")
@@ -121,14 +159,13 @@ def fraud_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fraud_version_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, month by month, what each model version's rules together flag and catch among labelled payments."""
-    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet").where(F.col("is_fraud").isNotNull())
-    rules = spark.read.parquet(f"{data_dir}/fraud_rules.parquet").where(F.col("model_version").isNotNull())
+def backtest_versions(auths: DataFrame, rules: DataFrame, mined: bool = False) -> DataFrame:
+    """Month by month, what each model version's rules together flag and catch among labelled payments."""
+    auths, rules = auths.where(F.col("is_fraud").isNotNull()), rules.where(F.col("model_version").isNotNull())
 
     month = F.trunc(F.col("auth_ts").cast("date"), "month").alias("month")
     flags = (
-        rule_matches(spread(auths), rules, month, "is_fraud", "amount")
+        rule_matches(spread(auths), rules, month, "is_fraud", "amount", mined=mined)
         .join(rules.select("rule_id", "model_version"), "rule_id")
         .drop("rule_id")
         .distinct()
@@ -163,3 +200,9 @@ def fraud_version_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
             "caught_amount",
         )
     )
+
+
+def fraud_version_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, month by month, what each stored model version's rules together flag and catch."""
+    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet")
+    return backtest_versions(auths, spark.read.parquet(f"{data_dir}/fraud_rules.parquet"))

@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import reduce
 
 import numpy as np
@@ -26,20 +27,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.sources.schemas import DIMENSIONS, MEASURES
+from tallyglass.operators.fraud_rules import list_values
+from tallyglass.sources.schemas import DIMENSIONS, MEASURES, MISSING_CATEGORY, MISSING_NUMBER
 from tallyglass.sources.storage import ensure_checkpoint_dir, find_paths, folder_name, new_folder, next_version
 
 VALIDATE_FROM, TEST_FROM = "2025-05-01", "2025-06-01"
 RULES_VERSION = "2025.06"
+VERSIONS_AT_A_TIME = 3
 # The label, identifiers and free text of the customer table.
 NOT_CHURN_FEATURES = ("churned", "cust_xref_id", "account_ref", "portfolio_id", "employer_name", "agent_note")
 
-# What a null reads as.
-MISSING_NUMBER, MISSING_CATEGORY = -1.0, "unknown"
 # Trees take only finite numbers, so this stands in for infinity and NaN.
 HUGE = 1e300
-# A model tells this many values of a column apart; any rarer ones count as unseen.
-MAX_CATEGORIES = 255
+# The session setting for the most values of one column that a model can hold, and its default. More are an error.
+CATEGORIES_SETTING, CATEGORY_VALUES = "spark.tallyglass.categoryValues", "10000"
+# Spark ML cannot name an empty value, so a model knows each value with this before it.
+VALUE_MARK = "="
 NUMBER_BINS = 64
 # Each is a pass over the training rows; further ones gain under 0.001 of area under the curve.
 REGRESSION_PASSES = 15
@@ -60,29 +63,26 @@ DAY_TO_DAY_SPREAD = 0.03
 
 
 def fit_category_indexer(training: DataFrame, categories: Sequence[str]) -> StringIndexerModel:
-    """An indexer that knows the commonest values of each column, so that its size is bounded whatever the data."""
-    commonest_first = Window.partitionBy("category").orderBy(F.desc("count"), "value")
-    commonest = (
-        training.unpivot([], list(categories), "category", "value")
-        # Spark ML cannot name an empty value, and a rule cannot list one that holds its separator.
-        .where((F.col("value") != "") & ~F.col("value").contains("|"))
-        .groupBy("category", "value")
-        .count()
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") <= MAX_CATEGORIES)
-        .groupBy("place")
-        .agg(F.map_from_entries(F.collect_list(F.struct("category", "value"))).alias("values"))
-    )
+    """An indexer that knows every value of each column. A column with too many to be a category is refused."""
+    spark = training.sparkSession
+    most = int(spark.conf.get(CATEGORIES_SETTING, CATEGORY_VALUES))
+    counts = training.unpivot([], list(categories), "category", "value").distinct().groupBy("category").count()
+    if too_many := dict(counts.where(F.col("count") > most).collect()):
+        raise ValueError(f"too many values for a category: {too_many}; leave these out or raise {CATEGORIES_SETTING}")
+
     # One more row, of nulls, makes sure that every column knows the missing category.
-    known = commonest.unionByName(training.sparkSession.range(0, 1, numPartitions=1), allowMissingColumns=True)
+    known = training.select(*categories).unionByName(spark.range(0, 1, numPartitions=1).drop("id"), True)
     indexer = StringIndexer(
         inputCols=list(categories),
         outputCols=[f"{name}_index" for name in categories],
         stringOrderType="alphabetAsc",
         handleInvalid="keep",
     )
-    values = F.col("values")
-    return indexer.fit(known.select(*[values[name].alias(name) for name in categories]).fillna(MISSING_CATEGORY))
+    return indexer.fit(known.withColumns(_marked(categories)))
+
+
+def _marked(categories: Sequence[str]) -> dict[str, Column]:
+    return {name: F.concat(F.lit(VALUE_MARK), F.coalesce(name, F.lit(MISSING_CATEGORY))) for name in categories}
 
 
 def model_inputs(examples: DataFrame, indexer: StringIndexerModel, for_regression: bool) -> DataFrame:
@@ -104,7 +104,7 @@ def model_inputs(examples: DataFrame, indexer: StringIndexerModel, for_regressio
         filled = F.transform("numbers", lambda number: F.coalesce(number, F.lit(MISSING_NUMBER)))
         terms = F.transform(filled, lambda number: F.greatest(F.least(number, F.lit(HUGE)), F.lit(-HUGE)))
     return (
-        examples.fillna(MISSING_CATEGORY, indexer.getInputCols())
+        examples.withColumns(_marked(indexer.getInputCols()))
         .withColumn("numbers", array_to_vector(terms))
         .withMetadata("numbers", {"ml_attr": {"num_attrs": size}})
     )
@@ -185,28 +185,8 @@ def payment_examples(auths: DataFrame, label: Column) -> DataFrame:
     )
 
 
-def fraud_rule_mining(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    *,
-    version: str = RULES_VERSION,
-    train_before: str = TEST_FROM,
-    max_depth: int = 5,
-    min_support: int = 20,
-) -> DataFrame:
-    """Turn the leaves of a decision tree into readable fraud rules, with their support and confidence in training.
-
-    The rules are stored under the model version, and are reused for as long as that is unchanged.
-    """
-    folder = f"{output or new_folder(spark, 'fraud-rules')}/{folder_name(version)}"
-    if find_paths(spark, f"{folder}/rules/_SUCCESS"):
-        return spark.read.schema(RULES).parquet(f"{folder}/rules")
-
-    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet").where(
-        F.col("is_fraud").isNotNull() & (F.col("auth_ts") < F.lit(train_before).cast("timestamp_ntz"))
-    )
-    training = payment_examples(auths, F.col("is_fraud"))
+def mine_rules(training: DataFrame, folder: str, version: str, max_depth: int = 5, min_support: int = 20) -> DataFrame:
+    """Fit a decision tree to payment examples, save it under ``folder``, and describe each leaf of the saved tree."""
     tree = DecisionTreeRegressor(maxDepth=max_depth, minInstancesPerNode=min_support, leafCol="leaf", seed=0)
     fit_pipeline(training, fit_category_indexer(training, DIMENSIONS), tree).write().overwrite().save(f"{folder}/model")
     model = PipelineModel.load(f"{folder}/model")
@@ -223,14 +203,15 @@ def fraud_rule_mining(
         if name in MEASURES:
             path.append(f"{name} {relation} {np.format_float_positional(float(operand), trim='-')}")
             continue
-        # The last index stands for the values without a name, so it is always the other side that is listed.
+        # The last index stands for the values that training never saw, so it is always the other side that is listed.
         indexes = set(map(float, operand.split(",")))
         has_unnamed = len(values_of[name]) in indexes
-        listed = [value for index, value in enumerate(values_of[name]) if (index in indexes) != has_unnamed]
-        path.append(f"{name} {'in' if (relation == 'in') != has_unnamed else 'not in'} {'|'.join(listed)}")
+        values = [value.removeprefix(VALUE_MARK) for value in values_of[name]]
+        listed = [value for index, value in enumerate(values) if (index in indexes) != has_unnamed]
+        path.append(f"{name} {'in' if (relation == 'in') != has_unnamed else 'not in'} {list_values(listed)}")
 
     leaf = F.col("leaf").cast("int")
-    rules = (
+    return (
         score(model, training, "leaf", "label")
         .groupBy("leaf")
         .agg(F.avg("label").alias("confidence"), F.count("*").alias("support"))
@@ -242,10 +223,69 @@ def fraud_rule_mining(
             "support",
         )
     )
+
+
+def fraud_rule_mining(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    version: str = RULES_VERSION,
+    train_before: str = TEST_FROM,
+    max_depth: int = 5,
+    min_support: int = 20,
+) -> DataFrame:
+    """Turn the leaves of a decision tree into readable fraud rules, with their support and confidence in training.
+
+    The rules are stored under the model version, and are reused for as long as that is unchanged.
+    """
+    folder = f"{output or new_folder(spark, 'fraud-rules')}/{folder_name(version)}"
+    if find_paths(spark, f"{folder}/rules/_SUCCESS"):
+        return spark.read.schema(RULES).parquet(f"{folder}/rules")
+
+    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet").where(
+        F.col("is_fraud").isNotNull() & (F.col("auth_ts") < F.lit(train_before).cast("timestamp_ntz"))
+    )
+    training = payment_examples(auths, F.col("is_fraud"))
+    rules = mine_rules(training, folder, version, max_depth, min_support)
     rules.write.mode("overwrite").parquet(f"{folder}/rules")
     return spark.read.schema(RULES).parquet(f"{folder}/rules")
 
 
+def publish_monthly_rules(spark: SparkSession, auths: DataFrame, registry: str, *, least_lift: float = 2.0) -> DataFrame:
+    """Mine a version of the fraud rules for each month from all labelled payments before it, and publish its best.
+
+    A rule is published when its confidence is over ``least_lift`` times the fraud share of its training rows.
+    The table ``published`` has one partition per version, and a version that is there is never mined again.
+    """
+    month = F.trunc(F.col("auth_ts").cast("date"), "month")
+    months, first_labelled = auths.agg(F.collect_set(month), F.min(F.when(F.col("is_fraud").isNotNull(), month))).first()
+    table = f"{registry}/published"
+    due = [
+        start
+        for start in sorted(months)
+        if first_labelled and first_labelled < start and not find_paths(spark, f"{table}/from={start}/_SUCCESS")
+    ]
+
+    def publish(start: date) -> None:
+        version, training = f"{start:%Y.%m}", examples.where(month < start)
+        rules = mine_rules(training, f"{registry}/{version}", version)
+        fraud_share = training.agg(F.avg("label")).first()[0]
+        published = rules.where(F.col("confidence") > least_lift * fraud_share)
+        published.write.mode("overwrite").parquet(f"{table}/from={start}")
+
+    if due:
+        labelled = auths.where(F.col("is_fraud").isNotNull() & (month < due[-1]))
+        measures = {name: F.nanvl(F.col(name).cast("double"), F.lit(MISSING_NUMBER)) for name in MEASURES}
+        examples = payment_examples(labelled.withColumns(measures), F.col("is_fraud"))
+        with ThreadPoolExecutor(VERSIONS_AT_A_TIME) as pool:
+            runs = [pool.submit(inheritable_thread_target(spark)(publish), start) for start in due]
+        for run in runs:
+            run.result()
+    complete = [marker.removesuffix("/_SUCCESS") for marker in find_paths(spark, f"{table}/*/_SUCCESS")]
+    return spark.read.schema(RULES).parquet(*complete)
+
+
 def mined_rule_scores(
     spark: SparkSession,
     data_dir: str,

@@ -23,6 +23,8 @@ DIMENSIONS = (
     "recurring",
 )
 MEASURES = ("amount", "risk_score", "attempt_no", "card_age_days", "distance_km")
+# What a model, and a rule drawn from one, reads a missing measure and dimension as.
+MISSING_NUMBER, MISSING_CATEGORY = -1.0, "unknown"
 
 # Numbers that identify something, so that their means and ranges say nothing.
 AUTH_IDS = ("auth_id", "merchant_id", "cust_xref_id")

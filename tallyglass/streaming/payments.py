@@ -6,18 +6,16 @@ ends; ``every="1 minute"`` keeps it running. Either way it resumes from its chec
 that comes again after a stop changes nothing.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyglass.operators.fraud_rules import rule_matches
+from tallyglass.operators.fraud_rules import backtest_versions, list_rules, rule_matches
+from tallyglass.operators.models import publish_monthly_rules
 from tallyglass.sources.schemas import CARD_AUTHS
-from tallyglass.sources.storage import current_folders, find_paths, new_folder, next_version
+from tallyglass.sources.storage import current_folders, find_paths, first_arrivals, new_folder, next_version
 
 # The most that one batch takes from a backlog of files, where their order does not matter.
 BATCH_BYTES = 64 << 30
@@ -33,6 +31,9 @@ WINDOWS = """
 DAILY_FAILURES = "processor string, day date, auths bigint, failed bigint"
 ALERTS = "processor string, day date, auths bigint, rate double, baseline_rate double, z double, alert boolean"
 FLAGS = "auth_id bigint, merchant_id bigint, rule_ids array<string>, top_confidence double"
+MINED_FLAGS = """
+    auth_id bigint, model_version string, rule_id string, conditions array<string>, support bigint, confidence double
+"""
 
 
 def track_window_metrics(
@@ -42,42 +43,29 @@ def track_window_metrics(
     *,
     width: str = "1 hour",
     slide: str = "15 minutes",
-    disorder: str = "1 day",
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep counts and amounts per processor type in sliding windows of ``auth_ts``, in the versioned table ``windows``.
 
-    Files must come in order of ``received_ts``, to within ``disorder``. Late payments are set aside
-    in the table ``late``, and their number is the metric ``late_rows`` in the query's progress.
+    Files may come in any order: copies are recognised from the table ``seen``, and there is no watermark
+    and no streaming state. Payments that were received late are set aside in the table ``late``, and the
+    JSON table ``arrivals`` reports each batch's ``new_rows`` and ``late_rows``.
     """
     auths = (
         spark.readStream.schema(CARD_AUTHS)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(source)
         .select("auth_id", "auth_ts", "received_ts", "processor_type", "approval_status", "amount")
     )
     is_late = F.col("received_ts") - F.col("auth_ts") > LATENESS
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A stream's dropDuplicates has no map-side step, so a flood of copies would all reach one task.
-        for batch in batches:
-            yield batch.take(np.unique(batch["auth_id"], return_index=True)[1])
-
-    # Copies carry the time of the first arrival, so an id can be forgotten once the watermark has passed it.
-    # A watermark on the payment's own time would let one wrong clock push other payments out.
-    distinct = (
-        auths.mapInArrow(drop_nearby_copies, auths.schema)
-        .withColumn("arrived", F.col("received_ts").cast("timestamp"))
-        .withWatermark("arrived", disorder)
-        .dropDuplicates(["auth_id", "arrived"])
-        .drop("arrived")
-        .observe("arrivals", F.count_if(is_late).alias("late_rows"))
-    )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        # Reading the whole batch is what saves the stream's state, even if it was stored before a stop.
-        rows = batch.persist().count()
-        if rows and (version := next_version(spark, f"{output}/windows", f"batch{batch_id}")):
+    def store(delivered: DataFrame, batch_id: int) -> None:
+        if version := next_version(spark, f"{output}/windows", f"batch{batch_id}"):
+            batch = first_arrivals(delivered, f"{output}/seen", f"batch{batch_id}", "auth_id", "auth_ts")
             batch.where(is_late).write.mode("overwrite").parquet(f"{output}/late/batch={batch_id}")
+            arrivals = batch.agg(F.count("*").alias("new_rows"), F.count_if(is_late).alias("late_rows"))
+            arrivals.write.mode("overwrite").json(f"{output}/arrivals/batch={batch_id}")
+
             changes = (
                 batch.where(~is_late)
                 .withColumn("window", F.window("auth_ts", width, slide))
@@ -105,11 +93,10 @@ def track_window_metrics(
                 .withColumn("month", month)
             )
             windows.repartition("month").write.partitionBy("month").parquet(version)
-        batch.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        distinct.writeStream.foreachBatch(store)
+        auths.writeStream.foreachBatch(store)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
         .start()
@@ -130,7 +117,7 @@ def track_decline_alerts(spark: SparkSession, source: str, output: str, *, every
     Rows count however late they come, so copies are recognised from the table ``seen``, which
     credits each payment to the first batch that brings it. Streaming state could never be expired.
     """
-    ledger, daily_table = f"{output}/seen", f"{output}/daily"
+    daily_table = f"{output}/daily"
     auths = (
         spark.readStream.schema(CARD_AUTHS)
         .option("maxBytesPerTrigger", BATCH_BYTES)
@@ -147,13 +134,8 @@ def track_decline_alerts(spark: SparkSession, source: str, output: str, *, every
     def store(batch: DataFrame, batch_id: int) -> None:
         if version := next_version(spark, daily_table, f"batch{batch_id}"):
             month = F.trunc("day", "month")
-            first_day, touched = batch.agg(F.min("day"), F.collect_set(month)).first()
-            arrived = batch.distinct().withColumn("batch", F.lit(batch_id).cast("long"))
-            seen = spark.read.schema(arrived.schema).parquet(*find_paths(spark, ledger))
-            recent = seen.where(F.col("day") >= first_day)
-            arrived.join(recent, "auth_id", "left_anti").write.mode("append").partitionBy("batch").parquet(ledger)
-
-            fresh = spark.read.schema(arrived.schema).parquet(ledger).where(F.col("batch") == batch_id)
+            fresh = first_arrivals(batch, f"{output}/seen", f"batch{batch_id}", "auth_id", "day")
+            touched = fresh.agg(F.collect_set(month)).first()[0]
             daily = (
                 spark.read.schema(DAILY_FAILURES)
                 .parquet(*current_folders(spark, daily_table, touched))
@@ -230,3 +212,49 @@ def stream_fraud_flags(spark: SparkSession, data_dir: str, output: str | None =
     source, rules = f"{data_dir}/{{card_auths.parquet}}", f"{data_dir}/fraud_rules.parquet"
     flag_fraud(spark, source, rules, output).awaitTermination()
     return spark.read.schema(FLAGS).parquet(*find_paths(spark, f"{output}/flags"))
+
+
+def _version_of(time: str) -> Column:
+    return F.format_string("%04d.%02d", F.year(time), F.month(time))
+
+
+def flag_by_monthly_rules(
+    spark: SparkSession, source: str, rules: DataFrame, output: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Append to ``flags`` each authorization that meets a mined rule of its own month's version, with that rule.
+
+    The rules are read when the stream starts, and it does not start if one of them cannot be read.
+    """
+    auths = spark.readStream.schema(CARD_AUTHS).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
+
+    def store(matches: DataFrame, _batch_id: int) -> None:
+        stored = spark.read.schema(MINED_FLAGS).parquet(*find_paths(spark, f"{output}/flags"))
+        # The rules have all been read into the plan, so they are few.
+        flags = matches.join(F.broadcast(rules), ["model_version", "rule_id"]).select(*stored.columns).distinct()
+        first_id = flags.persist().agg(F.min("auth_id")).first()[0]
+        new_flags = flags.join(stored.where(F.col("auth_id") >= first_id), "auth_id", "left_anti")
+        new_flags.write.mode("append").parquet(f"{output}/flags")
+        flags.unpersist()
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        rule_matches(auths, rules, _version_of("auth_ts").alias("model_version"), mined=True)
+        .writeStream.foreachBatch(store)
+        .option("checkpointLocation", f"{output}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def mined_rule_rollout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish each month's mined rules with their ``listing`` and ``backtest``, and flag the payment stream by them."""
+    output = output or new_folder(spark, "rule-rollout")
+    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet")
+
+    rules = publish_monthly_rules(spark, auths, output)
+    list_rules(rules).orderBy("place").write.mode("overwrite").parquet(f"{output}/listing")
+    backtest = backtest_versions(auths, rules, mined=True).where(_version_of("month") >= F.col("model_version"))
+    backtest.write.mode("overwrite").parquet(f"{output}/backtest")
+
+    flag_by_monthly_rules(spark, f"{data_dir}/{{card_auths.parquet}}", rules, output).awaitTermination()
+    return spark.read.schema(MINED_FLAGS).parquet(*find_paths(spark, f"{output}/flags"))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyglass.plans.skew import spread
 from tallyglass.sources.schemas import CARD_AUTHS, TOPIC_RECORDS
-from tallyglass.sources.storage import current_folders, find_paths, folder_name, new_folder, next_version
+from tallyglass.sources.storage import append_delta, delta_folders, find_paths, folder_name, new_folder
 
 KAFKA = "kafka://"
 AUTH_TOPIC = "auth-events"
@@ -26,8 +26,9 @@ STATES = """
     auth_id bigint, approval_status string, status_ts timestamp_ntz, origin string,
     log_ts timestamp_ntz, partition_id bigint, log_offset bigint
 """
-# Neighbouring ids share a bucket of the state table, so changes to recent payments rewrite few of them.
-IDS_PER_BUCKET, BUCKETS = 50_000_000, 4096
+# What is known about a payment: its authorization, or one of its events.
+FACTS = "auth_id bigint, merchant_id bigint, auth_ts timestamp_ntz, approval_status string, status_ts timestamp_ntz"
+MILESTONES = ("settled", "reversed", "disputed")
 
 
 def publish_auths(
@@ -181,50 +182,55 @@ def parse_events(records: DataFrame) -> DataFrame:
     )
 
 
+def _quarantine(events: DataFrame, table: str) -> None:
+    """Append the invalid records that the table lacks. Copies share their ``log_ts``, so older files are skipped."""
+    spark = events.sparkSession
+    invalid = (
+        events.where(F.col("reason").isNotNull())
+        .select("partition_id", "log_offset", "log_ts", "reason", "msg_value")
+        .distinct()
+    )
+    if find_paths(spark, table):
+        first_ts = invalid.agg(F.min("log_ts").cast("string")).first()[0]
+        known = spark.read.schema(invalid.schema).parquet(table)
+        recent = known.where(F.col("log_ts") >= F.lit(first_ts).cast("timestamp_ntz"))
+        invalid = invalid.join(recent, ["partition_id", "log_offset"], "left_anti")
+    invalid.write.mode("append").parquet(table)
+
+
+def _newest_states(changes: DataFrame) -> DataFrame:
+    order = ("status_ts", "log_ts", "partition_id", "log_offset")
+    newest_first = Window.partitionBy("auth_id").orderBy(*map(F.desc_nulls_last, order))
+    return changes.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1).drop("age")
+
+
+def read_auth_states(spark: SparkSession, output: str) -> DataFrame:
+    """The current state of every authorization that ``track_auth_states`` has seen."""
+    states = _newest_states(spark.read.schema(STATES).parquet(*delta_folders(spark, f"{output}/states")))
+    return states.select("auth_id", "approval_status", "status_ts", "origin")
+
+
 def track_auth_states(
     spark: SparkSession, auths: str, broker: str, topic: str, output: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the versioned table ``states``: the stored authorizations, with a topic's status changes merged in.
+    """Keep the delta table ``states``: the stored authorizations, with a topic's status changes merged in.
 
     The latest change wins, so lateness and repeats do not matter. On a tie a record beats the table,
     and a later record an earlier one. Invalid records go to ``quarantine``, each once.
     """
-    table, quarantine = f"{output}/states", f"{output}/quarantine"
-    bucket = F.pmod(F.floor(F.col("auth_id") / IDS_PER_BUCKET), F.lit(BUCKETS))
-    newest_first = Window.partitionBy("auth_id").orderBy(
-        *[F.desc_nulls_last(name) for name in ("status_ts", "log_ts", "partition_id", "log_offset")]
+    table, no_states = f"{output}/states", spark.createDataFrame([], STATES).limit(0)
+    initial = spark.read.parquet(auths).select(
+        "auth_id", "approval_status", F.col("auth_ts").alias("status_ts"), F.lit("table").alias("origin")
     )
-
-    def merge(changes: DataFrame, version: str) -> None:
-        touched = changes.agg(F.collect_set(bucket)).first()[0]
-        stored = spark.read.schema(STATES).parquet(*current_folders(spark, table, touched))
-        merged = (
-            stored.unionByName(changes, allowMissingColumns=True)
-            .withColumn("age", F.row_number().over(newest_first))
-            .where(F.col("age") == 1)
-            .select(*stored.columns, bucket.alias("bucket"))
-        )
-        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(version)
+    append_delta(no_states.unionByName(initial, allowMissingColumns=True), table, _newest_states, "table")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         events = parse_events(spread(batch)).persist()
-        invalid = (
-            events.where(F.col("reason").isNotNull())
-            .select("partition_id", "log_offset", "log_ts", "reason", "msg_value")
-            .distinct()
-        )
-        known = spark.read.schema(invalid.schema).parquet(*find_paths(spark, quarantine))
-        invalid.join(known, ["partition_id", "log_offset"], "left_anti").write.mode("append").parquet(quarantine)
-        if version := next_version(spark, table, f"batch{batch_id}"):
-            merge(events.where(F.col("reason").isNull()).withColumn("origin", F.lit("topic")), version)
+        _quarantine(events, f"{output}/quarantine")
+        changes = events.where(F.col("reason").isNull()).withColumn("origin", F.lit("topic"))
+        append_delta(changes.select(*no_states.columns), table, _newest_states, f"batch{batch_id}")
         events.unpersist()
 
-    if first_version := next_version(spark, table, "table"):
-        initial = spark.read.parquet(auths).select(
-            "auth_id", "approval_status", F.col("auth_ts").alias("status_ts"), F.lit("table").alias("origin")
-        )
-        merge(initial, first_version)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         _subscribe(spark, broker, topic)
@@ -240,5 +246,70 @@ def stream_auth_upsert(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "auth-states")
     auths, broker = f"{data_dir}/card_auths.parquet", f"{data_dir}/{{topic_records.parquet}}"
     track_auth_states(spark, auths, broker, AUTH_TOPIC, output).awaitTermination()
-    states = spark.read.schema(STATES).parquet(*current_folders(spark, f"{output}/states"))
-    return states.select("auth_id", "approval_status", "status_ts", "origin")
+    return read_auth_states(spark, output)
+
+
+def track_payment_lifecycles(
+    spark: SparkSession, source: str, broker: str, topic: str, output: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Keep the delta table ``lifecycles`` current from a stream of authorization files and a topic of their events.
+
+    A join of two streams would have to give up on a counterpart after some time. Here each side adds its
+    facts to the table as they come, and ``read_payment_lifecycles`` links them however far apart they came.
+    Invalid records go to ``quarantine``, each once.
+    """
+    auths = (
+        spark.readStream.schema(CARD_AUTHS)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
+        .parquet(source)
+        .select(F.col("auth_id").alias("authorized_id"), "merchant_id", "auth_ts")
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        is_record = F.col("topic").isNotNull()
+        events = parse_events(spread(batch.where(is_record))).persist()
+        _quarantine(events, f"{output}/quarantine")
+        authorized = batch.where(~is_record).select(F.col("authorized_id").alias("auth_id"), "merchant_id", "auth_ts")
+        valid = events.where(F.col("reason").isNull()).select("auth_id", "approval_status", "status_ts")
+        facts = authorized.unionByName(valid, allowMissingColumns=True)
+        append_delta(facts, f"{output}/lifecycles", lambda rows: rows.distinct(), f"batch{batch_id}")
+        events.unpersist()
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        auths.unionByName(_subscribe(spark, broker, topic), allowMissingColumns=True)
+        .writeStream.foreachBatch(store)
+        .option("checkpointLocation", f"{output}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def read_payment_lifecycles(spark: SparkSession, output: str) -> DataFrame:
+    """For each payment: which sides know it, its number of events, and when it was first settled, reversed or disputed."""
+    facts = spark.read.schema(FACTS).parquet(*delta_folders(spark, f"{output}/lifecycles"))
+    first_times = [
+        F.min(F.when(F.col("approval_status") == status, F.col("status_ts"))).alias(f"{status}_ts")
+        for status in MILESTONES
+    ]
+    linked = (
+        facts.distinct()
+        .groupBy("auth_id")
+        .agg(
+            F.max("merchant_id").alias("merchant_id"),
+            F.max("auth_ts").alias("auth_ts"),
+            F.count("status_ts").alias("events"),
+            *first_times,
+        )
+    )
+    link = F.when(F.col("auth_ts").isNull(), "events_only").when(F.col("events") == 0, "auth_only").otherwise("matched")
+    wait = (F.col("settled_ts") - F.col("auth_ts")).cast("decimal(20,6)").cast("double")
+    return linked.select("auth_id", link.alias("link"), *linked.columns[1:], wait.alias("seconds_to_settle"))
+
+
+def stream_payment_lifecycle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the payment table and the stored message log together, and return every payment's lifecycle."""
+    output = output or new_folder(spark, "lifecycles")
+    source, broker = f"{data_dir}/{{card_auths.parquet}}", f"{data_dir}/{{topic_records.parquet}}"
+    track_payment_lifecycles(spark, source, broker, AUTH_TOPIC, output).awaitTermination()
+    return read_payment_lifecycles(spark, output)

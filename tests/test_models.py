@@ -7,8 +7,10 @@ import pandas as pd
 import pytest
 
 from tallyglass.operators import models
+from tallyglass.operators.fraud_rules import rule_matches
 from tallyglass.sources.schemas import CARD_AUTHS, MEASURES
-from tests.support import assert_rows, at, data_folder, table, tuples
+from tallyglass.streaming.payments import mined_rule_rollout
+from tests.support import assert_rows, at, data_folder, settings, table, tuples
 
 JUNE = datetime(2025, 6, 1)
 
@@ -67,17 +69,42 @@ def test_mined_rules_are_scored_on_exactly_the_later_rows_that_meet_them(spark,
         assert rule.lift == (pytest.approx(frauds.mean() / later.is_fraud.mean()) if len(frauds) else None)
 
 
-def test_rules_also_cover_values_too_rare_to_be_told_apart(spark, tmp_path):
-    banks = [(f"common{no % 255}", True) for no in range(510)] + [(f"rare{no}", False) for no in range(100)]
+def test_a_signal_in_the_rarest_of_300_values_is_learned_and_too_many_values_are_refused(spark, tmp_path):
+    banks = [f"bank{no}" for no in range(298) for _ in range(30)] + ["", "a|b"] * 25
     rows = [
-        {"auth_id": no, "auth_ts": at(), "issuer_bank": bank, "is_fraud": fraud}
-        for no, (bank, fraud) in enumerate(banks)
+        {"auth_id": no, "auth_ts": at(), "issuer_bank": bank, "is_fraud": not bank.startswith("bank")}
+        for no, bank in enumerate(banks)
     ]
-    rules = models.fraud_rule_mining(spark, data_folder(tmp_path, card_auths=(CARD_AUTHS, rows))).collect()
-    assert_rows(
-        [(rule.confidence, rule.support, int(meets(pd.DataFrame(rows), rule.conditions).sum())) for rule in rules],
-        [(1.0, 510, 510), (0.0, 100, 100)],
-    )
+    folder = data_folder(tmp_path, card_auths=(CARD_AUTHS, rows))
+    rules = models.fraud_rule_mining(spark, folder)
+    matched = rule_matches(table(spark, CARD_AUTHS, rows), rules, mined=True).groupBy("rule_id").count()
+    assert_rows(rules.join(matched, "rule_id").select("confidence", "support", "count"), [(1.0, 50, 50), (0.0, 8940, 8940)])
+    with settings(spark, {models.CATEGORIES_SETTING: 299}), pytest.raises(ValueError, match="issuer_bank"):
+        models.fraud_rule_mining(spark, folder)
+
+
+def test_monthly_versions_flag_exactly_the_payments_that_meet_their_published_rules(spark, large_data_dir, auths, tmp_path):
+    flags = mined_rule_rollout(spark, large_data_dir, str(tmp_path))
+    published = spark.read.parquet(str(tmp_path / "published")).collect()
+    versions, expected = auths.auth_ts.dt.strftime("%Y.%m"), []
+    for rule in published:
+        training = auths[auths.is_fraud.notna() & (versions < rule.model_version)]
+        labels = training.is_fraud[meets(training, rule.conditions)]
+        assert rule.support == len(labels) and 2 * training.is_fraud.mean() < rule.confidence == pytest.approx(labels.mean())
+        month = auths[versions == rule.model_version]
+        expected += [(auth_id, rule.rule_id) for auth_id in month.auth_id[meets(month, rule.conditions)]]
+    assert_rows(flags.select("auth_id", "rule_id"), expected)
+
+    covered = auths[versions > versions.min()]
+    is_flagged = covered.auth_id.isin(dict(expected))
+    assert is_flagged.mean() <= 0.2 and is_flagged[covered.is_fraud.eq(True)].mean() >= 0.4
+    backtest = spark.read.parquet(str(tmp_path / "backtest")).collect()
+    own_months = [row for row in backtest if f"{row.month:%Y.%m}" <= row.model_version]
+    assert sum(row.caught for row in own_months) == is_flagged[covered.is_fraud.eq(True)].sum()
+
+    files = sorted(tmp_path.glob("published/*/*"))
+    models.publish_monthly_rules(spark, spark.read.parquet(f"{large_data_dir}/card_auths.parquet"), str(tmp_path))
+    assert sorted(tmp_path.glob("published/*/*")) == files
 
 
 def test_stored_rules_are_reused_until_the_version_changes(spark, tmp_path):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyglass.operators.memory import read_memories, start_store
 from tallyglass.sources.schemas import CARD_AUTHS, TOPIC_RECORDS
 from tallyglass.sources.storage import current_folders
 from tallyglass.streaming import chat, payments, topics
@@ -42,9 +43,9 @@ def deliver_with_a_crash(monkeypatch, data_dir, inbox):
 
         return for_each_batch(writer, store_and_die)
 
-    def deliver(name: str, order: str, job: Callable) -> None:
+    def deliver(name: str, order: str, job: Callable, direction: str = "ascending") -> None:
         rows = pq.read_table(f"{data_dir}/{name}.parquet")
-        rows = rows.sort_by([(order, "ascending"), (rows.column_names[0], "ascending")])
+        rows = rows.sort_by([(order, direction), (rows.column_names[0], "ascending")])
         half = len(rows) // 2
         pq.write_table(rows[:half], f"{inbox}/first.parquet")
         job().awaitTermination()
@@ -81,16 +82,23 @@ def test_a_restarted_publisher_sends_each_row_once(spark, data_dir, inbox, outpu
 def test_states_and_quarantine_survive_a_crash_and_any_order(spark, data_dir, inbox, output, deliver_with_a_crash):
     job = partial(topics.track_auth_states, spark, f"{data_dir}/card_auths.parquet", inbox, TOPIC, output)
     deliver_with_a_crash("topic_records", "partition_id", job)
-    states = spark.read.parquet(*current_folders(spark, f"{output}/states"))
-    assert_matches_sql(states.drop("log_ts", "partition_id", "log_offset"), sql_of(topics.stream_auth_upsert), data_dir)
+    assert_matches_sql(topics.read_auth_states(spark, output), sql_of(topics.stream_auth_upsert), data_dir)
     records = spark.read.parquet(f"{data_dir}/topic_records.parquet").where(F.col("topic") == TOPIC)
     invalid = parse_events(records.distinct()).where(F.col("reason").isNotNull())
     columns = ("partition_id", "log_offset", "reason")
     assert_rows(spark.read.parquet(f"{output}/quarantine").select(*columns), invalid.select(*columns))
 
 
-def test_window_metrics_survive_a_crash(spark, data_dir, inbox, output, deliver_with_a_crash):
-    deliver_with_a_crash("card_auths", "received_ts", partial(payments.track_window_metrics, spark, inbox, output))
+def test_lifecycles_are_linked_whichever_side_comes_first(spark, data_dir, inbox, output, deliver_with_a_crash):
+    broker = f"{data_dir}/{{topic_records.parquet}}"
+    job = partial(topics.track_payment_lifecycles, spark, inbox, broker, TOPIC, output)
+    deliver_with_a_crash("card_auths", "received_ts", job, "descending")
+    assert_matches_sql(topics.read_payment_lifecycles(spark, output), sql_of(topics.stream_payment_lifecycle), data_dir)
+
+
+@pytest.mark.parametrize("order", ["received_ts", "amount"])
+def test_window_metrics_survive_a_crash_and_any_order(spark, data_dir, inbox, output, deliver_with_a_crash, order):
+    deliver_with_a_crash("card_auths", order, partial(payments.track_window_metrics, spark, inbox, output), "descending")
     windows = spark.read.parquet(*current_folders(spark, f"{output}/windows"))
     assert_matches_sql(windows, sql_of(payments.stream_window_metrics), data_dir)
     _, late = run_sql("SELECT DISTINCT auth_id FROM card_auths WHERE received_ts > auth_ts + INTERVAL 1 HOUR", data_dir)
@@ -104,10 +112,9 @@ def test_a_clock_far_ahead_makes_no_other_row_late(spark, tmp_path, inbox, outpu
     ]
     for number, rows in enumerate(deliveries):
         write_rows(tmp_path / "inbox" / f"{number}.parquet", CARD_AUTHS, rows)
-        query = payments.track_window_metrics(spark, inbox, output)
-        query.awaitTermination()
+        payments.track_window_metrics(spark, inbox, output).awaitTermination()
     assert spark.read.parquet(*current_folders(spark, f"{output}/windows")).count() == 8
-    assert query.recentProgress[0].observedMetrics["arrivals"]["late_rows"] == 1
+    assert_rows(spark.read.json(f"{output}/arrivals").select("batch", "new_rows", "late_rows"), [(0, 1, 0), (1, 2, 1)])
 
 
 def test_decline_alerts_survive_a_crash_and_any_order(spark, data_dir, inbox, output, deliver_with_a_crash):
@@ -121,9 +128,32 @@ def test_fraud_flags_survive_a_crash_and_any_order(spark, data_dir, inbox, outpu
     assert_matches_sql(spark.read.parquet(f"{output}/flags"), sql_of(payments.stream_fraud_flags), data_dir)
 
 
-def test_open_sessions_survive_a_crash(spark, data_dir, inbox, output, deliver_with_a_crash):
-    deliver_with_a_crash("chat_requests", "logged_ts", partial(chat.track_user_sessions, spark, inbox, output))
-    sessions = spark.read.parquet(*current_folders(spark, f"{output}/sessions"))
+def test_a_backlog_is_taken_in_bounded_batches_without_state(spark, tmp_path, inbox, output, monkeypatch):
+    for number in range(2):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", CARD_AUTHS, [(1, at(), at())])
+    monkeypatch.setattr(payments, "BATCH_BYTES", 1)
+    query = payments.track_window_metrics(spark, inbox, output)
+    query.awaitTermination()
+    assert [progress.stateOperators for progress in query.recentProgress] == [[], []]
+    assert_rows(spark.read.parquet(*current_folders(spark, f"{output}/windows")).select("auths"), [(1,)] * 4)
+
+
+def test_mined_rules_flag_their_own_month_once_across_a_crash(spark, data_dir, inbox, output, deliver_with_a_crash):
+    schema = "rule_id string, model_version string, conditions array<string>, confidence double, support bigint"
+    rules = table(spark, schema, [("a", "2025.02", ["risk_score <= 100"]), ("b", "2025.03", ["wallet in unknown"])])
+    deliver_with_a_crash("card_auths", "amount", partial(payments.flag_by_monthly_rules, spark, inbox, rules, output))
+    _, expected = run_sql(
+        "SELECT DISTINCT auth_id, if(month(auth_ts) = 2, 'a', 'b') FROM card_auths WHERE CASE month(auth_ts)"
+        " WHEN 2 THEN coalesce(risk_score, -1) <= 100 WHEN 3 THEN coalesce(wallet, 'unknown') = 'unknown' END",
+        data_dir,
+    )
+    assert_rows(spark.read.parquet(f"{output}/flags").select("auth_id", "rule_id"), expected)
+
+
+@pytest.mark.parametrize("order", ["logged_ts", "message"])
+def test_sessions_survive_a_crash_and_any_order(spark, data_dir, inbox, output, deliver_with_a_crash, order):
+    deliver_with_a_crash("chat_requests", order, partial(chat.track_user_sessions, spark, inbox, output), "descending")
+    sessions = chat.read_user_sessions(spark, output)
     assert_matches_sql(sessions.drop("closed"), sql_of(chat.stream_chat_sessions), data_dir)
     closed = [row.closed for row in sessions.orderBy("last_activity").collect()]
     assert closed[0] and not closed[-1]
@@ -131,13 +161,13 @@ def test_open_sessions_survive_a_crash(spark, data_dir, inbox, output, deliver_w
 
 def test_memories_are_saved_once_across_a_crash(spark, data_dir, inbox, output, deliver_with_a_crash):
     store = f"{output}/store"
-    spark.read.parquet(f"{data_dir}/memories.parquet").write.parquet(store)
+    start_store(spark, spark.read.parquet(f"{data_dir}/memories.parquet"), store)
     deliver_with_a_crash(
         "chat_requests",
         "logged_ts",
         partial(chat.save_memory_stream, spark, inbox, store, f"{output}/checkpoint"),
     )
-    stored = spark.read.parquet(store, mergeSchema=True)
+    stored = read_memories(spark, store)
     assert stored.select("id").distinct().count() == stored.count()
     saved = stored.where(F.col("request_id").isNotNull()).select("request_id", *stored.drop("request_id", "id").columns)
     assert_matches_sql(saved, sql_of(chat.stream_memory_save), data_dir)
