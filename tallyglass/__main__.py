@@ -2,12 +2,14 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyglass.operators import (
+    behaviour,
     conversations,
     documents,
     fraud_rules,
@@ -22,7 +24,7 @@ from tallyglass.operators import (
     segments,
     transcripts,
 )
-from tallyglass.sources.storage import check_replaceable
+from tallyglass.sources.storage import check_apart, check_replaceable, find_paths, input_folders
 from tallyglass.streaming import chat, payments, topics
 
 MODULES = (
@@ -30,6 +32,7 @@ MODULES = (
     profiles,
     json_files,
     insights,
+    behaviour,
     segments,
     fraud_rules,
     models,
@@ -70,6 +73,13 @@ OPTION_KINDS = {
     Sequence[str]: {"nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},
 }
+# The arguments that name a folder of tables.
+FOLDERS = ("data_dir", "output", "library", "folder")
+
+
+def is_path(argument: str) -> bool:
+    """Whether an argument could name files, unlike a broker's address, a duration or a prompt."""
+    return bool(re.fullmatch(r"(?!kafka:)(\w+:/)?[^:{}\[\]\n]+", argument))
 
 
 def find_jobs() -> dict[str, Callable]:
@@ -107,6 +117,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, result_path = arguments.pop("job"), arguments.pop("result")
     spark = SparkSession.getActiveSession() or SparkSession.builder.config(map=SETTINGS).getOrCreate()
 
+    if result_path:
+        # A result may lie in a data or output folder, but not take the place of anything that the job was given.
+        result_path = result_path if "/" in result_path else f"./{result_path}"
+        given = [value for name, value in arguments.items() if isinstance(value, str) and name not in FOLDERS]
+        if "data_dir" in arguments:
+            given.append(f"{arguments['data_dir']}/*.parquet")
+        check_apart(spark, [result_path], [path for value in given if is_path(value) for path in find_paths(spark, value)])
+
     for name, value in arguments.items():
         if job.__annotations__[name] is DataFrame:
             arguments[name] = spark.read.parquet(value)
@@ -115,6 +133,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result_path:
+        check_apart(spark, [result_path], input_folders(result))
         check_replaceable(spark, result_path)
         result.write.mode("overwrite").parquet(result_path)
     elif result is not None:

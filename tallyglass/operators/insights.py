@@ -7,16 +7,20 @@ whose size is set by the calendar or by the few values of a dimension, not by th
 
 import hashlib
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tallyglass.functions.text import quoted
 from tallyglass.operators.json_files import INVALID, UNSUPPORTED_ROOT, describe_files
+from tallyglass.operators.profiles import DATASET_IDS, onboard_dataset
 from tallyglass.plans.skew import running_totals
 from tallyglass.sources.schemas import DIMENSIONS
 from tallyglass.sources.storage import ensure_checkpoint_dir, find_paths, folder_name, new_folder
@@ -25,6 +29,9 @@ AMOUNT_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.
 # A task gathers this many rows before it counts their pairs of values.
 ROWS_PER_COUNT = 250_000
 
+# The outcome that the hypotheses of each standard dataset are about.
+OUTCOMES = {"risk_customers": "churned", "card_auths": "is_fraud"}
+
 # Fewer standard errors than this may be chance, given how many slices are searched.
 CLEAR_DEVIATION = 4
 # What to do about a slice that is approved too rarely, by the start of its dimension's name.
@@ -289,6 +296,37 @@ def cross_border_declines(spark: SparkSession, data_dir: str, *, by: str = "merc
     )
 
 
+def _store_best_slices(slices: DataFrame, library: str, dataset: str, subject: str, outcome: str, k: int) -> DataFrame:
+    """Replace a dataset's rows in the library's table ``insights`` by its ``k`` most telling slices, and return them.
+
+    A slice has ``column_name``, ``value``, ``row_count``, ``rate`` and ``overall_rate``. It tells the more,
+    the further its rate is from the overall one and the more rows it has.
+    """
+    rate, overall = F.col("rate"), F.col("overall_rate")
+    best_first = [F.round("score", 9).desc(), "column_name", F.asc_nulls_last("value")]
+    hypothesis = F.format_string(
+        "%s whose %s is %s %s %s usual: %.1f%% of %d, against %.1f%% overall.",
+        F.lit(subject),
+        "column_name",
+        F.coalesce(F.concat(F.lit("'"), "value", F.lit("'")), F.lit("missing (null)")),
+        F.lit(outcome),
+        F.when(rate > overall, "more often than").when(rate < overall, "less often than").otherwise("as often as"),
+        rate * 100,
+        "row_count",
+        overall * 100,
+    )
+    findings = (
+        slices.select("column_name", "value", "row_count", "rate", "overall_rate")
+        .withColumn("score", F.abs(rate - overall) * F.sqrt("row_count"))
+        .orderBy(*best_first)
+        .limit(k)
+        .select(F.row_number().over(Window.orderBy(*best_first)).alias("place"), "*", hypothesis.alias("hypothesis"))
+    )
+    partition = f"{library}/insights/dataset={folder_name(dataset)}"
+    findings.write.mode("overwrite").parquet(partition)
+    return slices.sparkSession.read.schema(findings.schema).parquet(partition)
+
+
 def top_findings(
     spark: SparkSession, data_dir: str, output: str | None = None, *, dataset: str = "card_auths", k: int = 10
 ) -> DataFrame:
@@ -296,41 +334,85 @@ def top_findings(
 
     They replace the dataset's hypotheses in the library's table ``insights``.
     """
-    partition = f"{output or new_folder(spark, 'library')}/insights/dataset={folder_name(dataset)}"
     auths = spark.read.parquet(f"{data_dir}/{dataset}.parquet")
 
-    rate, overall = F.col("rate"), F.col("overall_rate")
-    one_dimension = Window.partitionBy("dimension")
+    one_dimension = Window.partitionBy("column_name")
     slices = (
         auths.where(F.col("approval_status").isNotNull())
         .select("auth_id", *DIMENSIONS, (F.col("approval_status") == "approved").alias("approved"))
         .distinct()
-        .unpivot("approved", list(DIMENSIONS), "dimension", "value")
-        .groupBy("dimension", "value")
-        .agg(F.count("*").alias("auths"), F.count_if("approved").alias("approved"))
-        .withColumn("rate", F.col("approved") / F.col("auths"))
-        .withColumn("overall_rate", F.sum("approved").over(one_dimension) / F.sum("auths").over(one_dimension))
-        .withColumn("score", F.abs(rate - overall) * F.sqrt("auths"))
-        .drop("approved")
+        .unpivot("approved", list(DIMENSIONS), "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("row_count"), F.count_if("approved").alias("approved"))
+        .withColumn("rate", F.col("approved") / F.col("row_count"))
+        .withColumn("overall_rate", F.sum("approved").over(one_dimension) / F.sum("row_count").over(one_dimension))
     )
+    findings = _store_best_slices(slices, output or new_folder(spark, "library"), dataset, "Payments", "are approved", k)
+    return findings.withColumnsRenamed({"column_name": "dimension", "row_count": "auths"})
 
-    best_first = [F.round("score", 9).desc(), "dimension", F.asc_nulls_last("value")]
-    hypothesis = F.format_string(
-        "Payments whose %s is %s are approved %s usual: %.1f%% of %d, against %.1f%% overall.",
-        "dimension",
-        F.coalesce(F.concat(F.lit("'"), "value", F.lit("'")), F.lit("missing (null)")),
-        F.when(rate > overall, "more often than").when(rate < overall, "less often than").otherwise("as often as"),
-        rate * 100,
-        "auths",
-        overall * 100,
+
+def onboard_with_hypotheses(
+    spark: SparkSession, upload: str, name: str, key: str, outcome: str, library: str, *, k: int = 10
+) -> DataFrame:
+    """Onboard any Parquet dataset, and store the ``k`` slices of its copy that say most about a true-or-false outcome.
+
+    Every row with an outcome counts, repeated ones too. Texts and flags are sliced by value, times by month
+    and numbers by exact quartile, with nulls and non-finite numbers as a slice of their own. Nested
+    columns and those whose name ends in ``_id`` are left out.
+    """
+    if dict(spark.read.parquet(upload).dtypes).get(outcome) != "boolean":
+        raise ValueError(f"dataset {name} has no true-or-false column {outcome}")
+    ensure_checkpoint_dir(spark)
+    registered = onboard_dataset(spark, upload, name, key, library, ids=DATASET_IDS.get(name, ()))
+    rows = spark.read.parquet(registered.first().location).where(F.col(quoted(outcome)).isNotNull())
+
+    def cell(field: T.StructField) -> Column:
+        column, value, number = F.col(quoted(field.name)), F.lit(None), F.lit(None)
+        if isinstance(field.dataType, T.NumericType):
+            number = F.when(F.abs(column.cast("double")) < math.inf, column)
+        elif isinstance(field.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+            value = F.substring_index(column.cast("date").cast("string"), "-", 2)
+        else:
+            value = column
+        parts = {"column_name": F.lit(field.name), "value": value.cast("string"), "number": number.cast("double")}
+        return F.struct(*[part.alias(label) for label, part in parts.items()])
+
+    fields = [
+        field
+        for field in rows.schema
+        if field.name != outcome and not field.name.endswith("_id") and isinstance(field.dataType, T.AtomicType)
+    ]
+    cells = F.array(*map(cell, fields)).cast("array<struct<column_name string, value string, number double>>")
+    counts = (
+        rows.select(F.col(quoted(outcome)).alias("outcome"), F.inline(cells))
+        .groupBy("column_name", "value", "number")
+        .agg(F.count("*").alias("rows"), F.count_if("outcome").alias("positives"))
+        .checkpoint()
     )
-    findings = (
-        slices.orderBy(*best_first)
-        .limit(k)
-        .select(F.row_number().over(Window.orderBy(*best_first)).alias("place"), "*", hypothesis.alias("hypothesis"))
+
+    # A quartile's cut lies below a number exactly when that many quarters of the column do.
+    ranked = running_totals(counts.where(F.col("number").isNotNull()), ["column_name"], ["number"], upto=F.col("rows"))
+    quarters_below = sum((4 * (F.col("upto") - F.col("rows")) >= n * F.col("upto_total")).cast("int") for n in (1, 2, 3))
+    slices = (
+        ranked.withColumn("value", F.concat(F.lit("Q"), quarters_below + 1))
+        .select(*counts.columns)
+        .unionByName(counts.where(F.col("number").isNull()))
+        .groupBy("column_name", "value")
+        .agg(F.sum("rows").alias("row_count"), (F.sum("positives") / F.sum("rows")).alias("rate"))
+        .withColumn("overall_rate", counts.select(F.sum("positives") / F.sum("rows")).scalar())
     )
-    findings.write.mode("overwrite").parquet(partition)
-    return spark.read.schema(findings.schema).parquet(partition)
+    findings = _store_best_slices(slices, library, name, "Rows", f"have {outcome}", k)
+    return findings.select(F.lit(name).alias("dataset"), "*")
+
+
+def dataset_hypotheses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Onboard the customers and the payments, and store the ten strongest hypotheses about churn and about fraud."""
+    library = output or new_folder(spark, "library")
+    customers, payments = (
+        onboard_with_hypotheses(spark, f"{data_dir}/{name}.parquet", name, DATASET_IDS[name][0], outcome, library)
+        for name, outcome in OUTCOMES.items()
+    )
+    return customers.unionByName(payments)
 
 
 def insight_narratives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyglass.__main__ import build_parser, find_jobs, main
+from tallyglass.sources.schemas import CARD_AUTHS
+from tests.support import at, write_rows
 
 
 def test_every_job_is_listed():
@@ -33,3 +35,11 @@ def test_a_stream_is_run_to_its_end(spark, small_data_dir, tmp_path):
 def test_a_table_argument_is_read_from_its_path(spark, small_data_dir, tmp_path):
     main(["write-subtitles", f"{small_data_dir}/transcript_segments.parquet", str(tmp_path)])
     assert list(tmp_path.glob("srt/*.srt"))
+
+
+def test_a_result_never_replaces_an_input(spark, tmp_path):
+    stored = tmp_path / "card_auths.parquet" / "part-0.parquet"
+    write_rows(stored, CARD_AUTHS, [(1, at(), at())])
+    with pytest.raises(ValueError, match="of its own"):
+        main(["top-findings", str(tmp_path), "--result", f"{stored.parent}/"])
+    assert stored.exists()

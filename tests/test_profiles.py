@@ -1,14 +1,21 @@
 """Profiles, sketches, associations and dataset onboarding."""
 
 import bisect
+import math
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyglass.operators import profiles
-from tallyglass.operators.insights import dimension_associations, insight_narratives
+from tallyglass.operators.insights import (
+    dataset_hypotheses,
+    dimension_associations,
+    insight_narratives,
+    onboard_with_hypotheses,
+)
 from tallyglass.sources.schemas import MEASURES
 from tests.support import assert_rows, at, data_folder, read_rows
 
@@ -129,3 +136,43 @@ def test_every_finding_and_file_gets_a_narrative(spark, data_dir):
     assert all(row.explanation and row.recommendation for row in narratives)
     (failed_checks,) = [row for row in narratives if row.subject == "verification_status=failed"]
     assert "fewer" in failed_checks.explanation and "verification" in failed_checks.recommendation
+
+
+def test_a_dataset_with_maps_can_be_onboarded_again_from_its_stored_copy(spark, tmp_path):
+    rows = [(1, [("a", 1), ("b", 2)]), (1, [("b", 2), ("a", 1)]), (2, None)]
+    upload, library = data_folder(tmp_path / "upload", part=("id int, tags map<string, int>", rows)), str(tmp_path / "library")
+    first = profiles.onboard_dataset(spark, upload, "tags", "id", library).first()
+    assert (first.row_count, first.repeated_rows) == (3, 1)
+    assert profiles.onboard_dataset(spark, f"file://{first.location}/", "tags", "id", library).first() == first
+
+
+def test_hypotheses_equal_slicing_every_column_by_hand(spark, small_data_dir):
+    def slices_of(values):
+        finite = sorted(value for value in values if not isinstance(value, (str, bool, date, type(None))) and math.isfinite(value))
+        cuts = [finite[math.ceil(quarter * len(finite) / 4) - 1] for quarter in (1, 2, 3)] if finite else []
+        for value in values:
+            if value is None or isinstance(value, str):
+                yield value
+            elif isinstance(value, (bool, date)):
+                yield str(value).lower()[:7]
+            else:
+                yield f"Q{1 + bisect.bisect_left(cuts, value)}" if math.isfinite(value) else None
+
+    expected = []
+    for dataset, outcome in (("risk_customers", "churned"), ("card_auths", "is_fraud")):
+        rows = [row for row in read_rows(small_data_dir, dataset) if row[outcome] is not None]
+        overall, labels = sum(row[outcome] for row in rows) / len(rows), defaultdict(list)
+        for name in (name for name in rows[0] if name != outcome and not name.endswith("_id")):
+            for value, row in zip(slices_of([row[name] for row in rows]), rows):
+                labels[name, value].append(row[outcome])
+        rated = [(*key, len(own), sum(own) / len(own), overall) for key, own in labels.items()]
+        scored = [(*row, abs(row[3] - overall) * math.sqrt(row[2])) for row in rated]
+        scored.sort(key=lambda row: (-round(row[-1], 9), row[0], row[1] is None, row[1] or ""))
+        expected += [(dataset, place, *row) for place, row in enumerate(scored[:10], 1)]
+    assert_rows(dataset_hypotheses(spark, small_data_dir).drop("hypothesis"), expected)
+
+
+def test_an_outcome_that_the_dataset_lacks_is_refused(spark, small_data_dir, tmp_path):
+    with pytest.raises(ValueError, match="churned"):
+        onboard_with_hypotheses(spark, f"{small_data_dir}/card_auths.parquet", "auths", "auth_id", "churned", str(tmp_path))
+    assert not list(tmp_path.iterdir())
