@@ -99,7 +99,8 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_
 
     item_prints = (
         reduce(DataFrame.unionByName, [winnow(items.where(F.col("span") == span), span, window) for span in spans])
-        .select("fingerprint", "item_id", "needed", F.col("before").alias("item_before"), F.col("onward").alias("item_onward"))
+        .withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
+        .select("fingerprint", "item_id", "needed", "item_before", "item_onward")
         .distinct()
         .checkpoint()
     )
@@ -116,7 +117,8 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_
         hits = fingerprints(texts).join(F.broadcast(item_prints), "fingerprint")
     else:
         suspects = fingerprints(texts).join(item_prints, "fingerprint", "left_semi").select("text_hash")
-        hits = fingerprints(texts.join(suspects, "text_hash", "left_semi")).join(item_prints.hint("merge"), "fingerprint")
+        suspect_texts = texts.join(suspects, "text_hash", "left_semi")
+        hits = fingerprints(suspect_texts).join(item_prints.hint("merge"), "fingerprint")
 
     first = F.col("position") - _common_prefix(F.reverse("before"), F.reverse("item_before"))
     last = F.col("position") + _common_prefix(F.col("onward"), F.col("item_onward")) - 1
@@ -142,7 +144,9 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame, window: int = W
         .agg(F.size(hit_words).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     counted = spread(docs.select("doc_id", "text")).select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("text_hash"), F.size(_words("text")).cast("bigint").alias("n_words")
+        "doc_id",
+        F.xxhash64("doc_id", "text").alias("text_hash"),
+        F.size(_words("text")).cast("bigint").alias("n_words"),
     )
     same_row = [F.col("doc_id").eqNullSafe(F.col("found_id")), F.col("text_hash") == F.col("found_hash")]
     return (

@@ -88,7 +88,7 @@ DECLARES = (
     r"(?:under|by|as)\b|\b(?:under|subject to) the terms\b|^(?:spdx )?license\b|^cc(?:0| by)\b"
     r"|^(?:the )?(?:[\w.]+ ){1,3}licensed?(?: \d|$)|^(?:[al]?gpl|gfdl|mpl|epl) \d"
 )
-DENIES = r"\b(?:not|never|no longer|isn t|aren t) (?:\w+ )?(?:licensed|released|distributed|published|available|covered)"
+DENIES = r"\b(?:not|never|no longer|isn t|aren t) (?:\w+ )?(?:licensed|released|distributed|published|available|cover)"
 
 # The known sentences of licence texts, as they are normalised. The first that matches names the sentence.
 SENTENCES = {

@@ -114,7 +114,9 @@ def _permuted_digits(digits: str, permute: Permutation, tweak: str) -> str:
 
 def _permuted_characters(value: str, permute: Permutation, tweak: str) -> str:
     """Permute a value among those with digits, letters and other signs in the same places. Letters keep their case."""
-    alphabets = [string.digits if sign.isdigit() else string.ascii_lowercase if sign.isalpha() else sign for sign in value]
+    alphabets = [
+        string.digits if sign.isdigit() else string.ascii_lowercase if sign.isalpha() else sign for sign in value
+    ]
     number = 0
     for sign, alphabet in zip(value.lower(), alphabets):
         number = number * len(alphabet) + alphabet.index(sign)
@@ -166,7 +168,7 @@ def _ssn(value: str, permute: Permutation) -> str | None:
 
 
 def _phone(value: str, permute: Permutation) -> str | None:
-    """The country stays. An area code that begins with 0 or 1 counts only after + or in brackets, and gets another such."""
+    """The country stays. An area code below 200 counts only after + or in brackets, and gets another such."""
     digits = _digits(value)
     if value[0] == "+" and digits[0] != "1":
         return _with_digits(value, digits[:2] + _permuted_digits(digits[2:], permute, f"phone {digits[:2]}"))

@@ -12,6 +12,7 @@ that holds most of the corpus costs no more than any other.
 """
 
 import math
+import string
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -46,9 +47,9 @@ STEADY_WORDS = 100
 
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _COUNTS = (*_BASE_COUNTS, "n_lines", "n_capitals", "n_other_signs", "n_doubled_words")
-_CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
-_OTHER_SIGNS = bytes(byte for byte in range(128) if not (chr(byte).isalpha() or bytes([byte]).isspace() or byte in SYMBOLS))
-_CONTINUATIONS_AND_SPACES = bytes(range(0x80, 0xC0)) + b" \t\n\x0b\x0c\r"
+_CAPITALS = string.ascii_uppercase.encode()
+_OTHER_SIGNS = bytes(range(128)).translate(None, (string.ascii_letters + string.whitespace).encode() + SYMBOLS)
+_CONTINUATIONS_AND_SPACES = bytes(range(0x80, 0xC0)) + string.whitespace.encode()
 _SIZE = len(TOLERANCES)
 _PAIRS = list(combinations_with_replacement(range(_SIZE), 2))
 _BANDS_PER_E = 40
@@ -174,7 +175,10 @@ def fit_estimates(
     # Rounding leaves each median a bounded number of distinct values to count.
     estimates = (
         vectors.groupBy("population")
-        .agg(F.count("*").alias("n"), F.array(*[F.median(F.rint(100 * value)) / 100 for value in values]).alias("centre"))
+        .agg(
+            F.count("*").alias("n"),
+            F.array(*[F.median(F.rint(100 * value)) / 100 for value in values]).alias("centre"),
+        )
         .where(F.col("n") >= least_documents)
         .select(
             "population",
@@ -192,7 +196,8 @@ def fit_estimates(
     for step in range(most_steps):
         estimates = (
             vectors.join(estimates.hint(strategy), "population")
-            .groupBy("population", "log_determinant", F.floor(_BANDS_PER_E * F.log1p(_squared_distance())).alias("band"))
+            .withColumn("band", F.floor(_BANDS_PER_E * F.log1p(_squared_distance())))
+            .groupBy("population", "log_determinant", "band")
             .agg(F.count("*").alias("n"), sums.alias("sums"))
             .groupBy("population")
             .applyInArrow(

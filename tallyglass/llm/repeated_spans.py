@@ -113,7 +113,7 @@ def common_prefixes(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nd
 
 
 def _anchor_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of consecutive windows with one anchor: the row, first window, number of windows, anchor and its occurrences."""
+    """Runs of consecutive windows with one anchor: row, first window, number of windows, anchor and its occurrences."""
     choices = min(_ANCHOR_CHOICES, (length + 1) // 2)
     for offset in range(0, len(data) - length + 1, _SCAN_BYTES):
         hashes = window_hashes(data[offset : offset + _SCAN_BYTES + length - 1], length - choices + 1).view(np.int64)
@@ -151,7 +151,8 @@ def _mark_windows(texts: DataFrame, length: int) -> DataFrame:
                 yield pa.record_batch([*keys, *columns], [*_ROW, "first", "n_windows", "anchor", "occurrences"])
 
     anchors = texts.select(*_ROW, "data").mapInArrow(
-        find_anchors, "id_key bigint, text_key bigint, first bigint, n_windows bigint, anchor bigint, occurrences bigint"
+        find_anchors,
+        "id_key bigint, text_key bigint, first bigint, n_windows bigint, anchor bigint, occurrences bigint",
     ).checkpoint()
     # With both sides stored, adaptive execution can split the join of a very common anchor.
     repeated = anchors.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where(F.col("total") > 1).checkpoint()
@@ -228,7 +229,8 @@ def _search_shard(shard: pa.Table, length: int, merges: int, hot_anchor: int) ->
 
     all_marks = shard["marks"].combine_chunks().flatten()
     seen_here = Counter()
-    for own_anchor, occurrences in zip(*(all_marks.field(name).to_numpy().tolist() for name in ("anchor", "occurrences"))):
+    all_anchors, all_occurrences = (all_marks.field(name).to_numpy().tolist() for name in ("anchor", "occurrences"))
+    for own_anchor, occurrences in zip(all_anchors, all_occurrences):
         seen_here[own_anchor] += occurrences
     is_elsewhere = total > np.array([seen_here[own_anchor] for own_anchor in anchor.tolist()])
     leaving = windows[is_first & is_elsewhere[mark_of[windows]]]
@@ -276,7 +278,9 @@ def _merge_runs(runs: pa.Table, length: int) -> pa.Table:
     is_repeated = np.zeros(len(data), bool)
 
     waiting = deque(
-        start + np.frombuffer(windows, np.int32) for start, windows in zip(run_bounds, runs["windows"].to_pylist()) if windows
+        start + np.frombuffer(windows, np.int32)
+        for start, windows in zip(run_bounds, runs["windows"].to_pylist())
+        if windows
     )
     while len(waiting) > 1:
         left, right = waiting.popleft(), waiting.popleft()

@@ -109,9 +109,10 @@ def _write_package(stream: pa.NativeFile, pages: Iterable[dict], captured: str)
 
         index = "".join(sorted(lines)).encode()
         package.writestr(zipfile.ZipInfo(INDEX_MEMBER), index)
+        members = (WARC_MEMBER, offset, checksum), (INDEX_MEMBER, len(index), hashlib.sha256(index))
         resources = [
             {"name": path.split("/")[1], "path": path, "bytes": size, "hash": f"sha256:{digest.hexdigest()}"}
-            for path, size, digest in ((WARC_MEMBER, offset, checksum), (INDEX_MEMBER, len(index), hashlib.sha256(index)))
+            for path, size, digest in members
         ]
         description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         package.writestr(zipfile.ZipInfo("datapackage.json"), json.dumps(description))
@@ -229,7 +230,8 @@ def _members(file: pa.NativeFile) -> Iterator[dict]:
 
 def find_packages(spark: SparkSession, folder: str) -> DataFrame:
     """The address, as ``package``, of every .wacz and .zip file in or below a folder. No file is opened."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.{wacz,zip}", recursiveFileLookup=True).load(folder)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{wacz,zip}", recursiveFileLookup=True)
+    files = reader.load(folder)
     return files.select(F.regexp_replace("_metadata.file_path", "^s3a:", "s3:").alias("package"))
 
 

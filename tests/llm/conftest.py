@@ -1,4 +1,3 @@
-import os
 import random
 
 import pytest
@@ -19,7 +18,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def documents_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Rows of ``doc_id``, ``text`` and perhaps ``lang`` and ``source``, with further columns that a job must not mind."""
+    """Rows of ``doc_id``, ``text`` and perhaps ``lang`` and ``source``, with more columns that a job must not mind."""
     return with_clashing_columns(table(spark, "doc_id bigint, text string, lang string, source string", rows))
 
 

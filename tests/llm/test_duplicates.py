@@ -72,9 +72,11 @@ def test_repeated_spans_of_the_corpus(spark, small_data_dir):
 
 
 @pytest.mark.parametrize("length, shard_windows, hot_anchor", [(400, 600_000, 500), (400, 2_000, 4), (30, 3_000, 20)])
-def test_repeats_within_and_between_shards_with_hot_anchors_and_odd_rows(spark, odd_rows, length, shard_windows, hot_anchor):
+def test_repeats_within_and_between_shards_and_of_odd_rows(spark, odd_rows, length, shard_windows, hot_anchor):
     passage = prose(60, 200)
-    edges = [(20, f"<{passage[:399]}>"), (21, f"[{passage[:399]}]"), (22, f"é{passage[500:899]}"), (23, f"ĩ{passage[500:899]}")]
+    # One byte too few, and just enough thanks to the second byte of a character.
+    too_few, enough = passage[:399], passage[500:899]
+    edges = [(20, f"<{too_few}>"), (21, f"[{too_few}]"), (22, f"é{enough}"), (23, f"ĩ{enough}")]
     halves = [(24, passage[:450]), (25, passage[450:]), (26, passage[250:650])]
     rows = odd_rows + edges + halves + families(100, 70)
     found = repeated_spans.remove_repeated_spans(documents_of(spark, rows), length, shard_windows, hot_anchor)
@@ -85,7 +87,8 @@ def test_contamination_of_the_corpus_needs_no_python(spark, data_dir, corpus):
     items = [(row["item_id"], row["text"]) for row in read_rows(data_dir, "benchmark")]
     found = contamination.benchmark_contamination(spark, data_dir)
     expected = brute_force.contamination(corpus, items)
-    assert any(row[-1] for row in expected) and not any(word in plan_of(found) for word in ("Python", "Arrow", "Pandas"))
+    assert any(row[-1] for row in expected)
+    assert not any(word in plan_of(found) for word in ("Python", "Arrow", "Pandas"))
     assert_rows(found, [
         (doc_id, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), verdict)
         for doc_id, words, hit, ids, verdict in expected
@@ -94,10 +97,11 @@ def test_contamination_of_the_corpus_needs_no_python(spark, data_dir, corpus):
 
 def test_every_shared_window_is_found_whatever_its_length_and_place(spark, odd_rows, either_plan):
     long_item = prose(80, 40).split()
-    items = [(10, " ".join(long_item)), (9, " ".join(long_item[5:25])), (9, "ab " * 20), (None, "One!"), (1, None), (2, "?")]
+    items = [(10, " ".join(long_item)), (9, " ".join(long_item[5:25])), (9, "ab " * 20)]
+    items += [(None, "One!"), (1, None), (2, "?")]
     items += [(100 + size, prose(81 + size, size)) for size in (2, 3, 7, 12)]
     quotes = [long_item[start : start + size] for start in range(20) for size in (12, 13, 15)]
-    texts = [f"{prose(no, no % 9)} {', '.join(quote).upper()} {prose(-no, no % 2)}" for no, quote in enumerate(quotes, 1)]
+    texts = [f"{prose(no, no % 9)} {', '.join(one).upper()} {prose(-no, no % 2)}" for no, one in enumerate(quotes, 1)]
     texts += [f"{prose(90, 5)} {text[:cut]}" for _, text in items[6:] for cut in (None, -1)]
     texts += [f"{prose(91, others)} {' '.join(long_item[:13])}" for others in (247, 248)]
     rows = odd_rows + list(enumerate(texts, 100))

@@ -48,7 +48,8 @@ def test_the_estimate_ignores_a_third_of_outliers(spark):
 def test_a_document_is_judged_among_its_own_source_and_odd_rows_get_a_verdict(spark, odd_rows, either_plan):
     rows = [(no, prose(no, 120), None, "prose") for no in range(100, 220)]
     rows += [(no, prose(no, 120).upper(), None, "headlines") for no in range(300, 360)]
-    rows += [(400 + no, prose(no, 120).upper(), None, source) for no, source in enumerate(("prose", "headlines", "rare"))]
+    for no, source in enumerate(("prose", "headlines", "rare")):
+        rows.append((400 + no, prose(no, 120).upper(), None, source))
     found = tuples(quality.judge_quality(documents_of(spark, rows + odd_rows)))
     assert_rows([row[:7] for row in found], [(row[0], *brute_force.base_statistics(row[1])) for row in rows + odd_rows])
     assert {row[0] for row in found if not row[6] and not row[7]} == {400, 402}
@@ -67,7 +68,8 @@ def test_licences_are_recognised_from_their_sentences_in_order(spark, odd_rows):
         MIT_NOTICE + MIT_GRANT: [],
         "Licensed under the Apache Licence, Version 2.0 (the \"License\"); you may not use this file.": ["Apache-2.0"],
         "You can redistribute it under the terms of the GNU General Public License as published by the Free "
-        "Software Foundation; either version 2 of the License, or (at your option) any later version.": ["GPL-2.0-or-later"],
+        "Software Foundation; either version 2 of the License, or "
+        "(at your option) any later version.": ["GPL-2.0-or-later"],
         "Released under the GNU Lesser General Public License v2.1.": ["LGPL-2.1-only"],
         "This form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
         "SPDX-License-Identifier: MIT OR GPL-3.0+": ["GPL-3.0-or-later", "MIT"],
@@ -77,7 +79,8 @@ def test_licences_are_recognised_from_their_sentences_in_order(spark, odd_rows):
         f"{prose(1, 50_000)}\nLicensed under CC BY 4.0": ["CC-BY-4.0"],
     }
     found = licences.scan_licences(documents_of(spark, odd_rows + list(enumerate(cases, 100))))
-    assert_rows(found.select("doc_id", "licenses"), [(row[0], []) for row in odd_rows] + list(enumerate(cases.values(), 100)))
+    expected = [(row[0], []) for row in odd_rows] + list(enumerate(cases.values(), 100))
+    assert_rows(found.select("doc_id", "licenses"), expected)
     assert not any(word in plan_of(found) for word in ("Python", "Arrow", "Pandas"))
 
 
@@ -109,7 +112,7 @@ def test_pseudonyms_keep_format_validity_and_links_and_can_be_reversed(spark, od
     }
     others = [("ip", "192.0.2.1"), ("phone", "+44 20 7946 0958"), ("date", "29/02/2024"), ("date", "March 5, 1980")]
     values = [(kind, value) for kind, spellings in same_values.items() for value in spellings] + others
-    invalid = "4111111111111112, 2023-02-29, 256.1.1.1, 1.2.3.4.5, 666-12-3456, GB00WEST12345698765432, x4111111111111111"
+    invalid = "4111111111111112 2023-02-29 256.1.1.1 1.2.3.4.5 666-12-3456 GB00WEST12345698765432 x4111111111111111"
     rows = [(no, f"{'7 ' * 17 * no}see {value}.") for no, (_, value) in enumerate(values, 100)]
     untouched = [*odd_rows, (99, invalid)]
 
@@ -123,7 +126,8 @@ def test_pseudonyms_keep_format_validity_and_links_and_can_be_reversed(spark, od
     for spellings in same_values.values():
         assert len({re.sub(r"\W|@.*", "", new[value].lower())[-10:] for value in spellings}) == 1
         assert all(re.sub(r"\w", "_", new[value]) == re.sub(r"\w", "_", value) for value in spellings)
-    assert_rows(pseudonyms.pseudonymise(replaced, "made-up key", reverse=True).select("doc_id", "text"), rows + untouched)
+    restored = pseudonyms.pseudonymise(replaced, "made-up key", reverse=True)
+    assert_rows(restored.select("doc_id", "text"), rows + untouched)
 
 
 def test_no_personal_value_of_the_corpus_is_left(spark, data_dir, corpus):
@@ -131,11 +135,12 @@ def test_no_personal_value_of_the_corpus_is_left(spark, data_dir, corpus):
     with settings(spark, {pseudonyms.KEY_SETTING: "made-up key"}):
         found = dict(tuples(pseudonyms.pseudonymised_documents(spark, data_dir).select("doc_id", "text")))
     for doc_id, text in corpus:
-        values = [one for one in personal.findall(text) if not one.isdigit() or pseudonyms.luhn_digit(one[:-1]) == one[-1]]
+        values = [v for v in personal.findall(text) if not v.isdigit() or pseudonyms.luhn_digit(v[:-1]) == v[-1]]
         assert not any(value in found[doc_id] for value in values) and (values or found[doc_id] == text)
 
 
 def test_empty_tables(spark):
     nothing = documents_of(spark, [])
-    for result in (quality.judge_quality(nothing), licences.scan_licences(nothing), pseudonyms.pseudonymise(nothing, "key")):
+    replaced = pseudonyms.pseudonymise(nothing, "made-up key")
+    for result in (quality.judge_quality(nothing), licences.scan_licences(nothing), replaced):
         assert_rows(result, [])

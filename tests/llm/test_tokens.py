@@ -52,7 +52,8 @@ def test_every_item_goes_where_the_sum_of_squares_is_smallest():
 
     for length, chosen, offset in zip(lengths, *tokens.sum_of_squares(lengths, 30)):
         if fitting := [no for no, gap in enumerate(gaps) if gap >= length]:
-            assert squares_after(chosen, length) == min(squares_after(no, length) for no in fitting) and chosen in fitting
+            assert chosen in fitting
+            assert squares_after(chosen, length) == min(squares_after(no, length) for no in fitting)
         else:
             gaps.append(30)
         assert offset == 30 - gaps[chosen]
@@ -107,7 +108,8 @@ def test_the_corpus_is_read_back_in_order_from_files_much_smaller_than_its_ids(s
 @pytest.mark.parametrize("count", [0, 1, None])
 def test_no_rows_a_single_id_and_odd_rows_survive_the_round_trip(spark, odd_rows, tmp_path, count):
     rows = odd_rows[:count]
-    tokens.write_token_files(documents_of(spark, rows), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 0, max_bits=13)
+    docs = documents_of(spark, rows)
+    tokens.write_token_files(docs, str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 0, max_bits=13)
     found = sorted(tuples(tokens.read_token_files(spark, str(tmp_path))), key=lambda row: row[1])
     expected = [(doc_id, len(ids), ids.tobytes()) for doc_id, ids in encoded(rows, "byte_bpe_50k.json", 0)]
     assert_rows([(doc_id, n_tokens, ids) for doc_id, _, n_tokens, ids in found], expected)

@@ -88,13 +88,14 @@ def test_a_package_that_cannot_be_range_read_is_named(spark, tmp_path):
 @pytest.mark.parametrize("page, lines", [
     (f"<div>{LINKS}</div><div><h2>Title</h2><div><p>{ONE}<p>{TWO}</div><p>{THREE}</p><div>{LINKS}</div></div>",
      ["Title", ONE, TWO, THREE]),
-    (f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header><div><p>{ONE}<div class=ad-slot>{CHAT}</div>"
+    ("<header><h1>Site</h1></header><article><header><h1>Title</h1></header>"
+     f"<div><p>{ONE}<div class=ad-slot>{CHAT}</div>"
      f"<ul><li>a<li>b</ul></div><section id=comments>{f'<p>{CHAT}' * 30}</section></article><aside>{CHAT}</aside>",
      ["Title", ONE, "a", "b"]),
     (f"<TABLE><TR><TD>{LINKS}<TD>{ONE}<BR><BR>{TWO}<br>end<TD>{LINKS}</TABLE>", [ONE, f"{TWO} end"]),
     (f"<form><nav>{LINKS}</nav><div><h1>Title</h1><p>{ONE}<p>{TWO}</div></form><p>Made up in the year 2020 by nobody",
      ["Title", ONE, TWO]),
-    (f"<main class=has-sidebar><section><p>{ONE}</section><form>{CHAT}</form><p hidden>x<section><p>{TWO}</section></main>",
+    (f"<main class=has-sidebar><section><p>{ONE}</section><form>{CHAT}</form><p hidden>x<section><p>{TWO}</section>",
      [ONE, TWO]),
     ("<article><p> a&amp;amp;<b>b</b>\n c&#33;&nbsp;1 < 2<script>'</p>'</script><!-- x --><pre>d\n e</pre><a href='cut",
      ["a&amp;b c! 1 < 2", "d e"]),
@@ -110,7 +111,8 @@ def test_articles_of_the_captured_pages(spark, data_dir):
     expected = []
     for page in read_rows(data_dir, "pages"):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        text = "\n".join(filter(None, lines))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_rows(main_text.page_articles(spark, data_dir), expected)
 
