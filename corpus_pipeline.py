@@ -68,7 +68,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms under the session's key, and count characters anew. A null text stays null."""
+    """Replace personal data by pseudonyms under the session's key, and recount characters. A null text stays null."""
     replaced = pseudonymise(docs.select(*COLUMNS), session_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
