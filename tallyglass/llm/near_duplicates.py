@@ -99,18 +99,35 @@ def _count_private_shingles(texts: DataFrame, total_shingles: int, width: int, p
             })
 
     def count(posted: pa.Table) -> pa.Table:
+        """A bucket's counts, packed into one row for each range of holders."""
         shingles, holders = (flat_bytes(posted[name].combine_chunks())[0] for name in ("shingles", "holders"))
         _, sole = _sole_holders(shingles.view(np.uint32), holders.view(np.int64))
-        holder, n_private = np.unique(sole[sole != _SEVERAL], return_counts=True)
-        return pa.table({"holder": holder, "n_private": n_private})
+        holders, counts = np.unique(sole[sole != _SEVERAL], return_counts=True)
+        owner = (holders >> 32) * tasks >> 31
+        bounds = np.append(np.flatnonzero(run_starts(owner)), len(owner))
+        return pa.table({
+            "owner": owner[bounds[:-1]].astype(np.int32),
+            "holders": binary_column(holders, bounds),
+            "counts": binary_column(counts.astype(np.int32), bounds),
+        })
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = pa.schema({"holder": "int64", "n_private": "int64"}).empty_table()
+        for batch in batches:
+            holders, counts = (flat_bytes(batch[name])[0] for name in ("holders", "counts"))
+            more = pa.table([holders.view(np.int64), counts.view(np.int32).astype(np.int64)], schema=totals.schema)
+            by_holder = pa.concat_tables([totals, more]).group_by("holder", use_threads=False)
+            summed = by_holder.aggregate([("n_private", "sum")])
+            totals = summed.rename_columns(totals.column_names)
+        yield from totals.to_batches()
 
     return (
         texts.mapInArrow(post, "bucket int, shingles binary, holders binary")
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(count, "holder bigint, n_private bigint")
-        .groupBy("holder")
-        .agg(F.sum("n_private").alias("n_private"))
+        .applyInArrow(count, "owner int, holders binary, counts binary")
+        .repartitionById(tasks, "owner")
+        .mapInArrow(add_up, "holder bigint, n_private bigint")
     )
 
 
@@ -134,7 +151,8 @@ def _ranked_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, sets, _ in _shingle_sets(batches, width):
             bounds = bounds_of([len(own) for own in sets]).astype(np.int32)
-            yield pa.record_batch({"doc_id": doc_ids, "shingles": pa.ListArray.from_arrays(bounds, np.concatenate(sets))})
+            shingles = pa.ListArray.from_arrays(bounds, np.concatenate(sets))
+            yield pa.record_batch({"doc_id": doc_ids, "shingles": shingles})
 
     sets = (
         texts.mapInArrow(list_sets, "doc_id bigint, shingles array<bigint>")
@@ -152,19 +170,21 @@ def _ranked_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     )
     ranked = F.col("ranked")
     typical = ranked[F.floor(F.size(ranked) / 2)]["frequency"]
+    typical_shingles = F.filter(ranked, lambda one: one["frequency"] == typical)["shingle"]
+    sizes = sets.select("set_id", "doc_id", F.size("shingles").cast("bigint").alias("size"))
     return (
         postings.join(frequencies.hint("shuffle_hash"), "shingle")
         .repartition("set_id")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("ranked"))
-        .join(sets.select("set_id", "doc_id", F.size("shingles").cast("bigint").alias("size")).hint("shuffle_hash"), "set_id")
+        .join(sizes.hint("shuffle_hash"), "set_id")
         .where(100 * F.size(ranked).cast("bigint") >= percent * F.col("size"))
         .select(
             "set_id",
             "doc_id",
             "size",
             ranked["shingle"].alias("shared"),
-            F.slice(F.filter(ranked, lambda one: one["frequency"] == typical)["shingle"], 1, _SIGNATURE_SHINGLES).alias("signature"),
+            F.slice(typical_shingles, 1, _SIGNATURE_SHINGLES).alias("signature"),
             F.struct(F.size(ranked) / F.col("size"), ranked[0]["frequency"], -F.col("doc_id")).alias("centrality"),
         )
         .checkpoint()
@@ -229,7 +249,7 @@ def _partition(sets: DataFrame, percent: int, group_sets: int) -> DataFrame:
 
 
 def _search_matrix(sets: DataFrame, percent: int) -> DataFrame:
-    """The links between partitioned sets, as ``doc_id`` and ``other_id``. Each set looks for those no larger than it."""
+    """The links between partitioned sets, as ``doc_id`` and ``other_id``. A set looks for those no larger than it."""
     size, n_shared = F.col("size"), F.size("shared")
     # The smaller set of a link shares at least as much as two sets of its own size must.
     members = sets.where(_is_link(n_shared, size, size, percent))
@@ -264,7 +284,8 @@ def _search_matrix(sets: DataFrame, percent: int) -> DataFrame:
 
     def links_with(member: Column) -> Column:
         is_smaller = (member["size"] < size) | ((member["size"] == size) & (member["doc_id"] < F.col("doc_id")))
-        return is_smaller & _is_link(F.size(F.array_intersect("shared", member["shared"])), size, member["size"], percent)
+        overlap = F.size(F.array_intersect("shared", member["shared"]))
+        return is_smaller & _is_link(overlap, size, member["size"], percent)
 
     partners = F.filter("members", links_with)["doc_id"]
     found = (
@@ -273,7 +294,7 @@ def _search_matrix(sets: DataFrame, percent: int) -> DataFrame:
         .join(matrix.hint("merge"), ["group", "part"])
         .where(_is_link(F.size(F.array_intersect("shared", "union")), size, least_size, percent))
         # One link with a settled group says as much as all of them.
-        .select("doc_id", F.when(F.col("group.settled_by").isNull(), partners).otherwise(F.slice(partners, 1, 1)).alias("partners"))
+        .withColumn("partners", F.when(F.col("group.settled_by").isNull(), partners).otherwise(F.slice(partners, 1, 1)))
         .select("doc_id", F.explode_outer("partners").alias("other_id"))
     )
     with_pivots = sets.select("doc_id", F.col("settled_by").alias("other_id"))
@@ -281,7 +302,7 @@ def _search_matrix(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For every ``node`` of the links ``doc_id, other_id`` that is not its component's smallest: that smallest, ``root``.
+    """For links ``doc_id, other_id``: every ``node`` but its component's smallest, with that smallest as ``root``.
 
     In each round a node's link to its smallest neighbour skips one step ahead, and every other link moves
     to the smallest neighbours of its ends (Liu and Tarjan, 2019). The rounds needed grow about as the
@@ -328,12 +349,18 @@ def near_duplicate_components(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, sets, digests in _shingle_sets(batches, width):
             sizes = [len(own) for own in sets]
-            yield pa.record_batch({"doc_id": doc_ids, "n_shingles": sizes, "digest": digests, "holder": _holders(digests)})
+            columns = {"doc_id": doc_ids, "n_shingles": sizes, "digest": digests, "holder": _holders(digests)}
+            yield pa.record_batch(columns)
 
-    described = texts.mapInArrow(describe, "doc_id bigint, n_shingles bigint, digest binary, holder bigint").checkpoint()
+    described = texts.mapInArrow(
+        describe, "doc_id bigint, n_shingles bigint, digest binary, holder bigint"
+    ).checkpoint()
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     distinct_sets = (
-        described.where(takes_part).groupBy("digest", "holder", "n_shingles").agg(F.min("doc_id").alias("node")).checkpoint()
+        described.where(takes_part)
+        .groupBy("digest", "holder", "n_shingles")
+        .agg(F.min("doc_id").alias("node"))
+        .checkpoint()
     )
 
     total_shingles = distinct_sets.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
