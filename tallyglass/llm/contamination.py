@@ -10,6 +10,7 @@ shuffled. For a larger one, a join of bare fingerprints first finds the document
 """
 
 import string
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,19 +24,32 @@ WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
 
 # Words are parted by every ASCII character but digits and letters.
-_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # What a row of a narrow table may weigh, for turning the limit on broadcast rows into bytes.
 _ROW_BYTES = 500
+_POSITION_BITS = 31
 
 
-def _words(text: str) -> Column:
-    lower_case = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(lower_case, _SEPARATORS), "")
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SEPARATORS), "")
 
 
-def _each_run(values: str, width: int) -> Column:
-    """The start, from 1, of every run of ``width`` consecutive values; null if there are fewer."""
-    return F.when(F.size(values) >= width, F.sequence(F.lit(1), F.size(values) - width + 1))
+def _lower_case(text: str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _slide(rows: DataFrame, values: str, width: int, merge: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace an array by one merged value for every run of ``width`` of its elements.
+
+    Each step merges the array with a shifted copy of itself and so doubles the width that is covered.
+    """
+    covered = 1
+    while covered < width:
+        shift = min(covered, width - covered)
+        count = F.greatest(F.size(values) - shift, F.lit(0))
+        rows = rows.withColumn(values, F.zip_with(F.slice(values, 1, count), F.slice(values, shift + 1, count), merge))
+        covered += shift
+    return rows
 
 
 def winnow(texts: DataFrame, span: int, window: int) -> DataFrame:
@@ -49,23 +63,24 @@ def winnow(texts: DataFrame, span: int, window: int) -> DataFrame:
     w = span - k + 1
     others = [name for name in texts.columns if name != "words"]
 
-    def smallest(start: Column) -> Column:
-        hashes = F.slice("grams", start, w)
-        return (start + F.array_position(hashes, F.array_min(hashes)) - 1).cast("int")
+    hashed = texts.withColumn("grams", F.transform("words", lambda word: F.xxhash64(word)))
+    hashed = _slide(hashed, "grams", k, lambda left, right: F.xxhash64(left, right))
+    # With its position in the low bits, the smallest hash also says where it is.
+    placed = F.transform("grams", lambda gram, index: F.shiftleft(gram, _POSITION_BITS).bitwiseOR(index + 1))
+    hashed = _slide(hashed.withColumn("smallest", placed), "smallest", w, lambda left, right: F.least(left, right))
+    chosen = F.filter("smallest", lambda own, index: ~own.eqNullSafe(F.get("smallest", index - 1)))
 
     position = F.col("position")
     reach = F.least(position - 1, F.lit(window - k))
-    grams = F.transform(_each_run("hashes", k), lambda start: F.xxhash64(F.lit(span), F.slice("hashes", start, k)))
     # An outer explode keeps Catalyst from copying these expressions into a filter of its own.
     return (
-        texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-        .withColumn("grams", grams)
-        .withColumn("chosen", F.array_distinct(F.transform(_each_run("grams", w), smallest)))
+        hashed.withColumn("chosen", chosen)
         .select(*others, "words", "grams", F.explode_outer("chosen").alias("position"))
+        .withColumn("position", position.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int"))
         .where(position.isNotNull())
         .select(
             *others,
-            F.element_at("grams", position).alias("fingerprint"),
+            F.xxhash64(F.lit(span), F.element_at("grams", position)).alias("fingerprint"),
             "position",
             F.slice("words", position - reach, reach).alias("before"),
             F.slice("words", position, window).alias("onward"),
@@ -91,7 +106,7 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_
     needed = F.least(F.size("words"), F.lit(window))
     rounded = F.when(needed == window, window).otherwise(F.pow(2, F.floor(F.log2(needed + 0.5))).cast("int"))
     items = (
-        benchmark.select(F.col("item_id").cast("string"), _words("text").alias("words"))
+        benchmark.select(F.col("item_id").cast("string"), _words(_lower_case("text")).alias("words"))
         .withColumns({"needed": needed, "span": rounded})
         .where(F.col("needed") > 0)
     )
@@ -109,7 +124,7 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_
     item_bytes = item_prints.agg(F.zeroifnull(F.sum(weight))).first()[0]
 
     def fingerprints(texts: DataFrame) -> DataFrame:
-        worded = texts.select("doc_id", "text_hash", _words("text").alias("words"))
+        worded = texts.select("doc_id", "text_hash", _words(_lower_case("text")).alias("words"))
         return reduce(DataFrame.unionByName, [winnow(worded, span, window) for span in spans])
 
     texts = spread(docs.select("doc_id", "text")).withColumn("text_hash", F.xxhash64("doc_id", "text"))
@@ -146,7 +161,7 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame, window: int = W
     counted = spread(docs.select("doc_id", "text")).select(
         "doc_id",
         F.xxhash64("doc_id", "text").alias("text_hash"),
-        F.size(_words("text")).cast("bigint").alias("n_words"),
+        F.size(_words(F.col("text"))).cast("bigint").alias("n_words"),
     )
     same_row = [F.col("doc_id").eqNullSafe(F.col("found_id")), F.col("text_hash") == F.col("found_hash")]
     return (
