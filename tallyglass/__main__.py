@@ -123,7 +123,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         given = [value for name, value in arguments.items() if isinstance(value, str) and name not in FOLDERS]
         if "data_dir" in arguments:
             given.append(f"{arguments['data_dir']}/*.parquet")
-        check_apart(spark, [result_path], [path for value in given if is_path(value) for path in find_paths(spark, value)])
+        inputs = [path for value in given if is_path(value) for path in find_paths(spark, value)]
+        check_apart(spark, [result_path], inputs)
 
     for name, value in arguments.items():
         if job.__annotations__[name] is DataFrame:

@@ -17,7 +17,7 @@ LEAST_AUTHS_FOR_RATE = 30
 
 
 def earlier_activity(auths: DataFrame, party: str) -> DataFrame:
-    """For each authorization, what its ``party`` did strictly before it: in all, in the last day and in the last 30 days.
+    """For each authorization, what its ``party`` did strictly before it: in all, in the last day and the last 30 days.
 
     A sliding window would hold a large merchant's whole month in one task. Instead every authorization
     adds itself to running totals when it happens, and takes itself out again when it leaves a window.
@@ -110,7 +110,8 @@ def approval_opportunities(spark: SparkSession, data_dir: str, output: str | Non
     traffic = (
         spark.read.parquet(f"{data_dir}/card_auths.parquet")
         .where(F.col("approval_status").isNotNull() & F.col("processor").isNotNull())
-        .select("auth_id", "merchant_id", *kind, "processor", "amount", (F.col("approval_status") == "approved").alias("ok"))
+        .withColumn("ok", F.col("approval_status") == "approved")
+        .select("auth_id", "merchant_id", *kind, "processor", "amount", "ok")
         .distinct()
         .groupBy("merchant_id", F.struct(*kind).alias("kind"), "processor")
         .agg(

@@ -170,10 +170,12 @@ def _score_shard(questions: pa.Table, entries: pa.Table, k: int, scored: Accumul
         np.maximum.at(to_reach, question[seeds][best[place == k - 1]], score[best[place == k - 1]])
     to_reach = np.maximum(to_reach - 4 * 10.0**-SCORE_DECIMALS, 0)
 
-    usual = np.where(list_length > 4 * k, np.bincount(word, weight, len(known)) / np.maximum(list_length, 1), 0)[term_word]
+    mean_weight = np.bincount(word, weight, len(known)) / np.maximum(list_length, 1)
+    usual = np.where(list_length > 4 * k, mean_weight, 0)[term_word]
     cut = SKIPPED_PART * to_reach[asker] * usual / np.maximum(np.bincount(asker, usual)[asker], 1e-300)
     skipped = np.bincount(asker, cut)
-    hits = [pa.schema({"item_id": "int64", "doc_id": "int64", "score": "float64", "has_all_words": "bool"}).empty_table()]
+    schema = pa.schema({"item_id": "int64", "doc_id": "int64", "score": "float64", "has_all_words": "bool"})
+    hits = [schema.empty_table()]
     for question, document, excess in walk(np.searchsorted(depths, 64.0 * term_word - cut, "right") - list_start, cut):
         can_reach = excess + skipped[question] >= to_reach[question]
         if can_reach.any():
@@ -187,7 +189,11 @@ def _score_shard(questions: pa.Table, entries: pa.Table, k: int, scored: Accumul
 
 
 def best_documents(
-    postings: DataFrame, vocabulary: DataFrame, words: DataFrame, k: int = TOP_DOCUMENTS, scored: Accumulator | None = None
+    postings: DataFrame,
+    vocabulary: DataFrame,
+    words: DataFrame,
+    k: int = TOP_DOCUMENTS,
+    scored: Accumulator | None = None,
 ) -> DataFrame:
     """For ``question_words``: each question's ``k`` best documents with a positive score, by ``place``.
 

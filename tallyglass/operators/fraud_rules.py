@@ -45,7 +45,11 @@ def _listed_values(operand: str) -> list[str]:
 
 
 def rule_matches(
-    auths: DataFrame, rules: DataFrame, *columns: Column | str, mined: bool = False, rules_per_scan: int = RULES_PER_SCAN
+    auths: DataFrame,
+    rules: DataFrame,
+    *columns: Column | str,
+    mined: bool = False,
+    rules_per_scan: int = RULES_PER_SCAN,
 ) -> DataFrame:
     """``auth_id``, the given columns and ``rule_id`` for every row and each rule that it meets, copies included.
 
@@ -57,7 +61,8 @@ def rule_matches(
 
     @cache
     def mined_holds(condition: str | None) -> Column:
-        name, symbol, operand = found.groups() if (found := MINED_CONDITION.fullmatch(condition or "")) else ("", "", "")
+        found = MINED_CONDITION.fullmatch(condition or "")
+        name, symbol, operand = found.groups() if found else ("", "", "")
         if symbol in ("in", "not in") and isinstance(types.get(name), T.StringType):
             is_listed = F.coalesce(auths[quoted(name)], F.lit(MISSING_CATEGORY)).isin(_listed_values(operand))
             return is_listed if symbol == "in" else ~is_listed

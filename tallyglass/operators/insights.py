@@ -347,7 +347,8 @@ def top_findings(
         .withColumn("rate", F.col("approved") / F.col("row_count"))
         .withColumn("overall_rate", F.sum("approved").over(one_dimension) / F.sum("row_count").over(one_dimension))
     )
-    findings = _store_best_slices(slices, output or new_folder(spark, "library"), dataset, "Payments", "are approved", k)
+    library = output or new_folder(spark, "library")
+    findings = _store_best_slices(slices, library, dataset, "Payments", "are approved", k)
     return findings.withColumnsRenamed({"column_name": "dimension", "row_count": "auths"})
 
 
@@ -392,7 +393,8 @@ def onboard_with_hypotheses(
 
     # A quartile's cut lies below a number exactly when that many quarters of the column do.
     ranked = running_totals(counts.where(F.col("number").isNotNull()), ["column_name"], ["number"], upto=F.col("rows"))
-    quarters_below = sum((4 * (F.col("upto") - F.col("rows")) >= n * F.col("upto_total")).cast("int") for n in (1, 2, 3))
+    rows_below = F.col("upto") - F.col("rows")
+    quarters_below = sum((4 * rows_below >= n * F.col("upto_total")).cast("int") for n in (1, 2, 3))
     slices = (
         ranked.withColumn("value", F.concat(F.lit("Q"), quarters_below + 1))
         .select(*counts.columns)

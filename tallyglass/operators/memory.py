@@ -54,11 +54,12 @@ IDS_PER_BUCKET, BUCKETS = 10_000_000, 1024
 
 def memory_candidates(requests: DataFrame) -> DataFrame:
     """The requests that could become memories, with user and message as they would be stored. Copies stay."""
+    optional = [name for name in ("embedding", "ts", "logged_ts") if name in requests.columns]
     return (
         requests.where((F.col("session_id") != "") & F.col("message").isNotNull())
         .withColumn("user_id", F.coalesce("user_id", F.lit(ANONYMOUS)))
         .withColumn("message", F.btrim("message", F.lit(WHITE_SPACE)))
-        .select("request_id", *IDENTITY, *[name for name in ("embedding", "ts", "logged_ts") if name in requests.columns])
+        .select("request_id", *IDENTITY, *optional)
     )
 
 
@@ -113,7 +114,8 @@ def save_memories(
 
     # Ids are reserved before they are used, so a broken write leaves a gap and never a repeated id.
     counter = f"{store}/_head/last_id"
-    ids = spark.read.json(counter, "id bigint") if find_paths(spark, f"{counter}/_SUCCESS") else read_memories(spark, store)
+    has_counter = find_paths(spark, f"{counter}/_SUCCESS")
+    ids = spark.read.json(counter, "id bigint") if has_counter else read_memories(spark, store)
     last_id = ids.agg(F.max("id")).first()[0] or 0
     unsaved.agg((F.count("*") + last_id).alias("id")).write.mode("overwrite").json(counter)
 
@@ -374,7 +376,13 @@ def memory_index_lists(
 
 
 def search_memories(
-    spark: SparkSession, index: str, requests: DataFrame, *, probes: int = 0, k: int = TOP_K, min_cosine: float = MIN_SCORE
+    spark: SparkSession,
+    index: str,
+    requests: DataFrame,
+    *,
+    probes: int = 0,
+    k: int = TOP_K,
+    min_cosine: float = MIN_SCORE,
 ) -> DataFrame:
     """Answer questions from the ``probes`` nearest lists of a stored index, across sessions and users.
 

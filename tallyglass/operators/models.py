@@ -252,14 +252,17 @@ def fraud_rule_mining(
     return spark.read.schema(RULES).parquet(f"{folder}/rules")
 
 
-def publish_monthly_rules(spark: SparkSession, auths: DataFrame, registry: str, *, least_lift: float = 2.0) -> DataFrame:
+def publish_monthly_rules(
+    spark: SparkSession, auths: DataFrame, registry: str, *, least_lift: float = 2.0
+) -> DataFrame:
     """Mine a version of the fraud rules for each month from all labelled payments before it, and publish its best.
 
     A rule is published when its confidence is over ``least_lift`` times the fraud share of its training rows.
     The table ``published`` has one partition per version, and a version that is there is never mined again.
     """
     month = F.trunc(F.col("auth_ts").cast("date"), "month")
-    months, first_labelled = auths.agg(F.collect_set(month), F.min(F.when(F.col("is_fraud").isNotNull(), month))).first()
+    labelled_month = F.when(F.col("is_fraud").isNotNull(), month)
+    months, first_labelled = auths.agg(F.collect_set(month), F.min(labelled_month)).first()
     table = f"{registry}/published"
     due = [
         start

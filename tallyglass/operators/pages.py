@@ -7,7 +7,6 @@ the usual words, and nothing else.
 """
 
 import html
-import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,7 +92,8 @@ MODE_LIST = rf"{LISTED_MODE}(?:{LIST_SEPARATOR}{LISTED_MODE})*+"
 ACCEPTED = r"(?i:(?<=we accept |we accept: |accepts |we take |pay with |pay by |pay via |payment methods: ))"
 # A denial reaches only as far as the ways to pay that it names.
 DENIAL = (
-    rf"(?i:(?:\b(?:no|not|cannot|never|except|neither)|n't)(?: longer)?(?: accept| take| pay with| pay by)?) {MODE_LIST}"
+    r"(?i:(?:\b(?:no|not|cannot|never|except|neither)|n't)(?: longer)?(?: accept| take| pay with| pay by)?)"
+    rf" {MODE_LIST}"
     rf"|{KNOWN_MODE}(?:{LIST_SEPARATOR}{KNOWN_MODE}){{0,20}} (?i:(?:is|are) (?:not|no longer)|not accepted)"
 )
 REFERENCE = r"&#?[A-Za-z0-9]++;?"
@@ -107,7 +107,8 @@ def decode_references(lists: pa.Array) -> pa.Array:
 def decode_text(text: Column) -> Column:
     """The text with its character references decoded. Only the references themselves are sent to Python."""
     decoded = decode_references(F.regexp_extract_all(text, F.lit(REFERENCE), 0))
-    return F.array_join(F.zip_with(F.split(text, REFERENCE), decoded, lambda plain, sign: F.concat_ws("", plain, sign)), "")
+    pieces = F.zip_with(F.split(text, REFERENCE), decoded, lambda plain, sign: F.concat_ws("", plain, sign))
+    return F.array_join(pieces, "")
 
 
 def squeezed(text: Column) -> Column:
@@ -142,7 +143,8 @@ def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         spread(pages.select("page_id", "url", "html"))
         .withColumn("markup", F.regexp_replace("html", INVISIBLE, "$1 "))
-        .withColumns({"title": F.regexp_replace(title, f"(?i){TAG}", " "), "text": F.regexp_replace(body, f"(?i){TAG}", " ")})
+        .withColumn("title", F.regexp_replace(title, f"(?i){TAG}", " "))
+        .withColumn("text", F.regexp_replace(body, f"(?i){TAG}", " "))
         .select(
             "page_id",
             F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host"),
@@ -181,11 +183,13 @@ def extract_shop_facts(pages: DataFrame) -> DataFrame:
     # A line that begins with a price belongs to the block before it.
     lines = F.regexp_replace(F.regexp_replace("text", r"[^\S\n]+", " "), r" ?\n\s*", "\n")
     marked = F.regexp_replace(F.replace(lines, F.lit(MARK), F.lit("")), FORMER_PRICE, MARK)
-    paired = F.regexp_replace(marked, rf"\n(?={MARK}|{LEAD_IN}{PRICE} ?(?:{MARK}|\n|\z)|(?:by|(?i:brand|vendor):) )", " ")
+    continuation = rf"{MARK}|{LEAD_IN}{PRICE} ?(?:{MARK}|\n|\z)|(?:by|(?i:brand|vendor):) "
+    paired = F.regexp_replace(marked, rf"\n(?={continuation})", " ")
     priced = F.filter(F.split(paired, SENTENCE_END), lambda sentence: sentence.rlike(f"{CURRENCY}|{NO_PRICE}"))
     offers = F.flatten(F.transform(priced, lambda sentence: F.regexp_extract_all(sentence, F.lit(OFFER), 0)))
     products = F.filter(
-        F.transform(offers, read_offer), lambda offer: offer["name"].rlike(r"\p{L}") & ~offer["name"].rlike(NOT_A_PRODUCT)
+        F.transform(offers, read_offer),
+        lambda offer: offer["name"].rlike(r"\p{L}") & ~offer["name"].rlike(NOT_A_PRODUCT),
     )
 
     policy = squeezed(F.array_join(F.filter("sentences", lambda sentence: sentence.rlike(POLICY)), " "))

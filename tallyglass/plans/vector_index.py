@@ -118,7 +118,7 @@ def build_index(rows: DataFrame, index: str, lists: int | None = None) -> None:
 
 
 def extend_index(rows: DataFrame, index: str, lists: int | None = None) -> None:
-    """Append the rows that an index lacks to their lists, without moving a centre. A missing or empty index is built."""
+    """Append the rows that an index lacks to their lists, moving no centre. A missing or empty index is built."""
     spark = rows.sparkSession
     if not find_paths(spark, f"{index}/centres/_SUCCESS") or not len(centres := _read_centres(spark, index)):
         build_index(rows, index, lists)
@@ -162,7 +162,7 @@ def _probes_needed(queries: DataFrame, members: DataFrame, centres: np.ndarray,
 def search_index(
     queries: DataFrame, index: str, k: int, *, probes: int | None = None, min_cosine: float = -2.0
 ) -> DataFrame:
-    """``query_id``, ``place``, ``item_id``, ``list_no`` and ``cosine`` of each query's best rows in its ``probed`` lists.
+    """Each query's best rows in its ``probed`` lists: ``query_id``, ``place``, ``item_id``, ``list_no``, ``cosine``.
 
     A query probes the lists of its ``probes`` most similar centres, and within them the search is exact.
     Without ``probes``, as many are taken as a recall of well over 90% needs on these data.
@@ -186,7 +186,8 @@ def search_index(
     asked, held = (dict(rows.groupBy("list_no").count().collect()) for rows in (visits, members))
     all_pairs = sum(asked.values()) // max(probes, 1) * sum(held.values())
     compared = sum(count * held.get(list_no, 0) for list_no, count in asked.items())
-    record = {"lists": len(centres), "probes": probes, "pairs": compared, "share_of_pairs": compared / max(all_pairs, 1)}
+    share = compared / max(all_pairs, 1)
+    record = {"lists": len(centres), "probes": probes, "pairs": compared, "share_of_pairs": share}
     spark.createDataFrame(pa.Table.from_pylist([record])).write.mode("append").json(f"{index}/searches")
 
     probed_members = members.where(F.col("list_no").isin(list(asked)))

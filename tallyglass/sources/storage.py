@@ -88,7 +88,7 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 
 
 def location_of(spark: SparkSession, table: str) -> str:
-    """One spelling for where a table lies, whether it is given as a path (with a slash) or by its name in the catalog."""
+    """One spelling for where a table lies, whether it is given as a path (with a slash) or by its catalog name."""
     if "/" not in table:
         if not spark.catalog.tableExists(table):
             return f"catalog:{table.replace('`', '').lower().removeprefix(spark.catalog.currentDatabase() + '.')}"
@@ -148,7 +148,9 @@ def delta_folders(spark: SparkSession, table: str) -> list[str]:
     return live
 
 
-def append_delta(rows: DataFrame, table: str, combine: Callable[[DataFrame], DataFrame], load: str | None = None) -> None:
+def append_delta(
+    rows: DataFrame, table: str, combine: Callable[[DataFrame], DataFrame], load: str | None = None
+) -> None:
     """Add rows to a table of deltas, unless a load of that name is in it already.
 
     ``combine`` reduces any of the table's rows to those that still matter. A delta is compacted only

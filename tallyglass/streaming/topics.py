@@ -286,7 +286,7 @@ def track_payment_lifecycles(
 
 
 def read_payment_lifecycles(spark: SparkSession, output: str) -> DataFrame:
-    """For each payment: which sides know it, its number of events, and when it was first settled, reversed or disputed."""
+    """For each payment: which sides know it, its events, and when it was first settled, reversed or disputed."""
     facts = spark.read.schema(FACTS).parquet(*delta_folders(spark, f"{output}/lifecycles"))
     first_times = [
         F.min(F.when(F.col("approval_status") == status, F.col("status_ts"))).alias(f"{status}_ts")

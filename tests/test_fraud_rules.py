@@ -46,7 +46,8 @@ def test_scores_count_an_authorization_once_and_keep_idle_rules(spark, tmp_path)
 def test_mined_rules_read_missing_values_as_the_tree_did_and_must_be_readable(spark):
     matching = {"score <= -1": [3, 4], "note in a b|": [1, 1, 2], "note not in unknown|B": [1, 1, 2]}
     auths, rules = table(spark, AUTHS, ROWS), table(spark, RULES, [(text, [text]) for text in matching])
-    assert_rows(rule_matches(auths, rules, mined=True), [(auth, text) for text, ids in matching.items() for auth in ids])
+    expected = [(auth, text) for text, ids in matching.items() for auth in ids]
+    assert_rows(rule_matches(auths, rules, mined=True), expected)
     assert_rows(rule_matches(auths, rules), [])
     for conditions in (["score in 5"], ["other > 1"], ["score > high"], [None], []):
         with pytest.raises(ValueError, match="cannot be read"):

@@ -72,18 +72,22 @@ def test_the_stored_index_is_exact_within_the_probed_lists_and_finds_nine_in_ten
     for request_id, probed in {row.request_id: row.probed for row in found}.items():
         cosines = (vectors * questions[request_id]).sum(axis=1)
         best = [no for no in np.lexsort((ids, -cosines)) if lists[no] in probed and cosines[no] >= 0.75][:5]
-        expected += [(request_id, place, int(ids[no]), int(lists[no]), float(cosines[no])) for place, no in enumerate(best, 1)]
+        for place, no in enumerate(best, 1):
+            expected.append((request_id, place, int(ids[no]), int(lists[no]), float(cosines[no])))
         hits += (cosines[best] >= np.sort(cosines)[-5] - 1e-6).sum()
     assert_rows([row[:5] for row in found], expected)
     assert hits >= 0.9 * sum(min(5, (vectors @ question >= 0.75).sum()) for question in questions.values()) > 0
     assert spark.read.json(str(tmp_path / "searches")).first().share_of_pairs < 0.2
 
     one_question = table(spark, CHAT_REQUESTS, [{"request_id": 1, "embedding": centres[7].tolist()}])
-    assert re.search(r"PartitionFilters: \[.*list_no#\d+ = 7", plan_of(search_memories(spark, str(tmp_path), one_question, probes=1)))
+    plan = plan_of(search_memories(spark, str(tmp_path), one_question, probes=1))
+    assert re.search(r"PartitionFilters: \[.*list_no#\d+ = 7", plan)
 
 
 def test_the_store_runs_on_raw_text(spark, tmp_path):
-    stored = [(1, "s", "u", "refund rates by country"), (2, "s", "u", "weather"), (3, "t", "u", "new"), (4, "s", "u", "?")]
+    stored = [
+        (1, "s", "u", "refund rates by country"), (2, "s", "u", "weather"), (3, "t", "u", "new"), (4, "s", "u", "?"),
+    ]
     messages = [" refund rates by country ", "Refund rates by country?", "new", "new", "!", "refund rates by merchant"]
     asked = [(no, "s", "u", at(minutes=no), None, message) for no, message in enumerate(messages)]
     folder = data_folder(tmp_path, memories=(MEMORIES, stored), chat_requests=(CHAT_REQUESTS, asked + asked[:1]))
@@ -96,7 +100,8 @@ def test_the_store_runs_on_raw_text(spark, tmp_path):
     ])
     vectors = {(row["source"], row["source_id"]): row["embedding"] for row in found.to_pylist()}
     assert vectors["request", 0] == vectors["memory", 1] and vectors["request", 4] is None
-    assert np.dot(vectors["request", 5], vectors["memory", 1]) > 0.2 + np.dot(vectors["request", 5], vectors["memory", 2])
+    alike, unlike = (np.dot(vectors["request", 5], vectors["memory", no]) for no in (1, 2))
+    assert alike > unlike + 0.2
     assert read_memories(spark, f"{folder}/text_memories").count() == 8
 
 

@@ -76,21 +76,23 @@ def test_a_signal_in_the_rarest_of_300_values_is_learned_and_too_many_values_are
         for no, bank in enumerate(banks)
     ]
     folder = data_folder(tmp_path, card_auths=(CARD_AUTHS, rows))
-    rules = models.fraud_rule_mining(spark, folder)
+    rules = models.fraud_rule_mining(spark, folder, max_depth=1)
     matched = rule_matches(table(spark, CARD_AUTHS, rows), rules, mined=True).groupBy("rule_id").count()
-    assert_rows(rules.join(matched, "rule_id").select("confidence", "support", "count"), [(1.0, 50, 50), (0.0, 8940, 8940)])
+    counted = rules.join(matched, "rule_id").select("confidence", "support", "count")
+    assert_rows(counted, [(1.0, 50, 50), (0.0, 8940, 8940)])
     with settings(spark, {models.CATEGORIES_SETTING: 299}), pytest.raises(ValueError, match="issuer_bank"):
         models.fraud_rule_mining(spark, folder)
 
 
-def test_monthly_versions_flag_exactly_the_payments_that_meet_their_published_rules(spark, large_data_dir, auths, tmp_path):
+def test_monthly_versions_flag_exactly_what_meets_their_published_rules(spark, large_data_dir, auths, tmp_path):
     flags = mined_rule_rollout(spark, large_data_dir, str(tmp_path))
     published = spark.read.parquet(str(tmp_path / "published")).collect()
     versions, expected = auths.auth_ts.dt.strftime("%Y.%m"), []
     for rule in published:
         training = auths[auths.is_fraud.notna() & (versions < rule.model_version)]
         labels = training.is_fraud[meets(training, rule.conditions)]
-        assert rule.support == len(labels) and 2 * training.is_fraud.mean() < rule.confidence == pytest.approx(labels.mean())
+        assert rule.support == len(labels)
+        assert 2 * training.is_fraud.mean() < rule.confidence == pytest.approx(labels.mean())
         month = auths[versions == rule.model_version]
         expected += [(auth_id, rule.rule_id) for auth_id in month.auth_id[meets(month, rule.conditions)]]
     assert_rows(flags.select("auth_id", "rule_id"), expected)

@@ -128,7 +128,9 @@ def test_products_and_ways_to_pay_on_ordinary_pages(spark, tmp_path):
     products = {
         "<h3>Wool hat</h3> <p>$19.99</p>": [("Wool hat", None, "USD 19.99")],
         "<h3>Runner</h3><p>by Acme Co</p><p>Was $30</p><p>Now $20</p>": [("Runner", "Acme Co", "USD 20.00")],
-        "Hat $10, Cap $9, Scarf $12": [("Hat", None, "USD 10.00"), ("Cap", None, "USD 9.00"), ("Scarf", None, "USD 12.00")],
+        "Hat $10, Cap $9, Scarf $12": [
+            ("Hat", None, "USD 10.00"), ("Cap", None, "USD 9.00"), ("Scarf", None, "USD 12.00"),
+        ],
         "Coat €1.299,00<br>Hat 19,99 €": [("Coat", None, "EUR 1299.00"), ("Hat", None, "EUR 19.99")],
         "Screen 24 INR 1,20,000<br>Odd $1,2.345": [("Screen 24", None, "INR 120000.00"), ("Odd", None, None)],
         "Lamp, ask us (Original Price: $211)<br>Please ask us": [("Lamp", None, None)],

@@ -140,7 +140,8 @@ def test_every_finding_and_file_gets_a_narrative(spark, data_dir):
 
 def test_a_dataset_with_maps_can_be_onboarded_again_from_its_stored_copy(spark, tmp_path):
     rows = [(1, [("a", 1), ("b", 2)]), (1, [("b", 2), ("a", 1)]), (2, None)]
-    upload, library = data_folder(tmp_path / "upload", part=("id int, tags map<string, int>", rows)), str(tmp_path / "library")
+    upload = data_folder(tmp_path / "upload", part=("id int, tags map<string, int>", rows))
+    library = str(tmp_path / "library")
     first = profiles.onboard_dataset(spark, upload, "tags", "id", library).first()
     assert (first.row_count, first.repeated_rows) == (3, 1)
     assert profiles.onboard_dataset(spark, f"file://{first.location}/", "tags", "id", library).first() == first
@@ -148,7 +149,8 @@ def test_a_dataset_with_maps_can_be_onboarded_again_from_its_stored_copy(spark,
 
 def test_hypotheses_equal_slicing_every_column_by_hand(spark, small_data_dir):
     def slices_of(values):
-        finite = sorted(value for value in values if not isinstance(value, (str, bool, date, type(None))) and math.isfinite(value))
+        numbers = [value for value in values if not isinstance(value, (str, bool, date, type(None)))]
+        finite = sorted(filter(math.isfinite, numbers))
         cuts = [finite[math.ceil(quarter * len(finite) / 4) - 1] for quarter in (1, 2, 3)] if finite else []
         for value in values:
             if value is None or isinstance(value, str):
@@ -174,5 +176,5 @@ def test_hypotheses_equal_slicing_every_column_by_hand(spark, small_data_dir):
 
 def test_an_outcome_that_the_dataset_lacks_is_refused(spark, small_data_dir, tmp_path):
     with pytest.raises(ValueError, match="churned"):
-        onboard_with_hypotheses(spark, f"{small_data_dir}/card_auths.parquet", "auths", "auth_id", "churned", str(tmp_path))
+        onboard_with_hypotheses(spark, f"{small_data_dir}/card_auths.parquet", "a", "auth_id", "churned", str(tmp_path))
     assert not list(tmp_path.iterdir())

@@ -120,7 +120,7 @@ def test_cleanup_accounts_for_every_lost_value(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "lost_values")), [("price", 3), ("n", 2), ("day", 2), ("flag", 2)])
 
 
-@pytest.mark.parametrize("spelling", ["{}/a", "{}/a/", "file://{}/a", "{}/b/../a", "{}/link", "{}/a/inner", "{}", "Named"])
+@pytest.mark.parametrize("spelling", ["{}/a", "{}/a/", "file://{}/a", "{}/b/../a", "{}/link", "{}/a/in", "{}", "Named"])
 def test_a_report_never_replaces_a_compared_table(spark, tmp_path, spelling):
     source = data_folder(tmp_path / "a", **{"part-0": (CUSTOMERS, SOURCE)})
     (tmp_path / "link").symlink_to(source)

@@ -65,7 +65,8 @@ def test_four_times_the_questions_and_documents_score_far_fewer_than_sixteen_tim
     def pairs_scored(every_nth):
         index, scored = str(tmp_path / str(every_nth)), spark.sparkContext.accumulator(0)
         documents = spark.read.parquet(f"{data_dir}/documents.parquet").where(F.col("doc_id") % every_nth == 0)
-        words = question_words(spark.read.parquet(f"{data_dir}/benchmark.parquet").where(F.col("item_id") % every_nth == 0))
+        questions = spark.read.parquet(f"{data_dir}/benchmark.parquet").where(F.col("item_id") % every_nth == 0)
+        words = question_words(questions)
         index_documents(spark, documents, index, for_words=words)
         postings, vocabulary = spark.read.parquet(f"{index}/postings"), spark.read.parquet(f"{index}/vocabulary")
         best_documents(postings, vocabulary, words, scored=scored).collect()
@@ -135,6 +136,6 @@ def test_vector_search_finds_the_most_similar_documents_and_those_that_quote_the
         assert cosine == pytest.approx(np.dot(vector(questions[item_id]), vector(documents[doc_id])), abs=1e-6)
         hits += cosine >= np.sort(stored @ vector(questions[item_id]))[-5] - 1e-6
     assert hits >= 0.9 * 5 * len(questions)
-    quoted = {item_id for item_id, question in questions.items() if any(question in text for text in documents.values())}
+    quoted = {no for no, question in questions.items() if any(question in text for text in documents.values())}
     answered = {row.item_id for row in found if questions[row.item_id] in documents[row.doc_id]}
     assert len(answered) >= 0.75 * len(quoted) > 0

@@ -98,7 +98,8 @@ def test_lifecycles_are_linked_whichever_side_comes_first(spark, data_dir, inbox
 
 @pytest.mark.parametrize("order", ["received_ts", "amount"])
 def test_window_metrics_survive_a_crash_and_any_order(spark, data_dir, inbox, output, deliver_with_a_crash, order):
-    deliver_with_a_crash("card_auths", order, partial(payments.track_window_metrics, spark, inbox, output), "descending")
+    job = partial(payments.track_window_metrics, spark, inbox, output)
+    deliver_with_a_crash("card_auths", order, job, "descending")
     windows = spark.read.parquet(*current_folders(spark, f"{output}/windows"))
     assert_matches_sql(windows, sql_of(payments.stream_window_metrics), data_dir)
     _, late = run_sql("SELECT DISTINCT auth_id FROM card_auths WHERE received_ts > auth_ts + INTERVAL 1 HOUR", data_dir)

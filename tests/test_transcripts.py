@@ -28,7 +28,8 @@ def test_subtitle_files_equal_the_result_and_are_replaced(spark, tmp_path):
 
 def test_a_recording_that_loses_its_captions_loses_its_subtitles(spark, tmp_path):
     write_subtitles(spark, table(spark, TIMED_TEXT, [(1, 0, 0.0, 1.0, "old")]), str(tmp_path))
-    assert_rows(write_subtitles(spark, table(spark, TIMED_TEXT, [(1, 0, 0.0, 1.0, ""), (2, 0, 0.0, 1.0, "")]), str(tmp_path)), [])
+    silent = table(spark, TIMED_TEXT, [(1, 0, 0.0, 1.0, ""), (2, 0, 0.0, 1.0, "")])
+    assert_rows(write_subtitles(spark, silent, str(tmp_path)), [])
     assert {file.name: file.read_bytes() for file in tmp_path.glob("srt/*")} == {"1.srt": b""}
 
 
