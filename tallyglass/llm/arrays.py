@@ -70,6 +70,8 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
         left ^= left >> np.uint64(29)
         left += hashes[step:]
         hashes, covered = left, covered + step
+    # Overlapping halves make a, b, c look like a, b, b, c, so the width is part of the hash.
+    hashes += np.uint64(width)
     hashes = (hashes ^ (hashes >> np.uint64(30))) * np.uint64(_MIX_FIRST)
     hashes = (hashes ^ (hashes >> np.uint64(27))) * np.uint64(_MIX_SECOND)
     return hashes ^ (hashes >> np.uint64(31))

@@ -46,7 +46,7 @@ def test_components_of_families_chains_threshold_cases_and_odd_rows(spark, odd_r
     chain = [(5000 - 37 * start % 101, " ".join(words[start : start + 40])) for start in range(0, 160, 4)]
     # Sets of 12, 9 and 6 shingles, each within the one before: exactly 75%, and then less.
     nested = [(6000 + size, prose(51, size + 4)) for size in (12, 9, 6)]
-    rows = odd_rows + families(100, 20) + chain + nested
+    rows = odd_rows + families(100, 20) + chain + nested + [(7000, "a b c"), (7001, "a b b c")]
     found = near_duplicates.near_duplicate_components(documents_of(spark, rows), width, percent, group_sets)
     assert_rows(found, brute_force.components(rows, width, percent))
 
