@@ -53,16 +53,18 @@ BOILERPLATE_WORDS = frozenset(
     "navigation newsletter notice overlay pager pagination popup promo recommended related replies reply respond "
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget widgets".split()
 )
-ARTICLE_WORDS = frozenset("article body content entry hentry main post story text".split())
+ARTICLE_WORDS = frozenset("article entry hentry post story".split())
+CONTENT_WORDS = ARTICLE_WORDS | frozenset("body content main text".split())
 # A class such as "has-sidebar" or "tag-cookies" describes the page and not the element.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 ANCESTOR_LEVELS = 5
-SHORT_PARAGRAPH = 25
+SHORT_PARAGRAPH, LONG_PARAGRAPH = 25, 80
 ARTICLE_BONUS = 25
 SIBLING_SHARE = 0.2
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_COMMENTS_HEADING = re.compile(r"(?i)(\d+ (replies|responses)|(\d+ |reader )?comments?|leave a (comment|reply))[\W\d]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -87,6 +89,8 @@ class _Element:
     holds_headline: bool = False
     bonus: int = 0
     points: float = 0.0
+    # The part of the points that comes from paragraphs directly in this container.
+    own_points: float = 0.0
     chars: int = 0
     link_chars: int = 0
     children: list = field(default_factory=list)
@@ -95,7 +99,11 @@ class _Element:
         return self.link_chars / max(self.chars, self.link_chars, 1)
 
     def score(self) -> float:
-        return (self.points + self.bonus) * (1 - self.link_density()) if self.points else 0.0
+        if not self.points:
+            return 0.0
+        # A name such as "content" is also given to wrappers of the whole page, which hold no paragraph themselves.
+        bonus = self.bonus if self.tag == "article" else self.bonus * self.own_points / self.points
+        return (self.points + bonus) * (1 - self.link_density())
 
 
 class _Page(HTMLParser):
@@ -119,6 +127,10 @@ class _Page(HTMLParser):
     def _end_block(self) -> None:
         if self.holder:
             text = " ".join("".join(self.pending).split())
+            container = self.holder.container
+            opens_container = self.holder.tag in HEADINGS and container.first == len(self.blocks) > 0
+            if opens_container and not container.bonus and _COMMENTS_HEADING.fullmatch(text):
+                container.suspect = self.holder.suspect = self.holder.parent.suspect = container
             self.blocks.append((text, self.holder))
             self.holder.chars += len(text)
             self.holder.link_chars += self.pending_links
@@ -167,15 +179,16 @@ class _Page(HTMLParser):
             hidden = hidden or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
 
         is_article = tag in ("article", "main") or role in ("article", "main")
-        is_page_header = (tag == "header" or "header" in words) and not (parent.in_article or words & ARTICLE_WORDS)
+        element.in_article = parent.in_article or is_article or not ARTICLE_WORDS.isdisjoint(words)
+        is_header = tag == "header" or "header" in words
         in_code = bool(self.depths.get("pre") or self.depths.get("code"))
-        is_suspect = tag == "form" or is_page_header or not (in_code or BOILERPLATE_WORDS.isdisjoint(words))
+        is_named_boilerplate = not (in_code or BOILERPLATE_WORDS.isdisjoint(words))
+        is_suspect = is_named_boilerplate or tag == "form" or (is_header and not element.in_article)
         element.left_out = parent.left_out or hidden or tag in NEVER_CONTENT or (is_suspect and tag not in CONTAINERS)
         element.suspect = element if is_suspect else parent.suspect
         element.container = element if tag in CONTAINERS else parent.container
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        element.bonus = ARTICLE_BONUS if (is_article or words & ARTICLE_WORDS) and not is_suspect else 0
-        element.in_article = parent.in_article or element.bonus > 0
+        element.bonus = ARTICLE_BONUS if (is_article or words & CONTENT_WORDS) and not (is_suspect or is_header) else 0
         if tag in ("h1", "main") and parent.suspect and not element.left_out:
             parent.suspect.holds_headline = True
 
@@ -217,6 +230,7 @@ def _score(page: _Page) -> None:
         commas = text.count(",") + text.count("，") + text.count("、")
         points = 1 + commas + min(len(text) // 100, 3) if len(text) >= SHORT_PARAGRAPH else len(text) / 100
         container = holder.container
+        container.own_points += points
         for level in range(ANCESTOR_LEVELS):
             container.points += points / (1, 2, 3 * level)[min(level, 2)]
             if not (container := container.above):
@@ -227,17 +241,20 @@ def _continues(sibling: _Element, best: _Element) -> bool:
     """Whether a sibling of the best container reads like more of the article."""
     if sibling.suspect is sibling or not sibling.chars or sibling.link_density() >= 0.5:
         return False
+    share_content = best.parent.in_article or best.parent.bonus > 0
     if sibling.tag in HEADINGS | {"header", "hgroup"}:
-        return sibling.first < best.first or best.parent.in_article
+        return sibling.first < best.first or share_content
     if best.tag in ("article", "main"):
         return False
     if sibling.tag not in CONTAINERS:
-        return sibling.link_density() < 0.25 and (sibling.chars >= 80 or best.parent.in_article)
-    if (sibling.tag, sibling.classes) == (best.tag, best.classes) and (best.classes or best.tag == "section"):
+        return sibling.link_density() < 0.25 and (sibling.chars >= LONG_PARAGRAPH or share_content)
+    is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
+    if is_alike and (best.classes or best.tag == "section" or share_content):
         return True
+    # A list of comments or teasers keeps each item in a container of its own, and so has no points of its own.
     while len(inner := [child for child in sibling.children if child.chars]) == 1 and not sibling.points:
         sibling = inner[0]
-    return sibling.score() >= max(10, SIBLING_SHARE * best.score())
+    return sibling.own_points * (1 - sibling.link_density()) >= max(10, SIBLING_SHARE * best.points)
 
 
 def article_text(html: str) -> str:
@@ -262,7 +279,7 @@ def article_text(html: str) -> str:
     while best.tag != "article" and ancestor.parent and ancestor.suspect is not ancestor:
         ancestor = ancestor.parent
         if ancestor.tag == "article" or (ancestor.chars == best.chars and best.tag != "main"):
-            ancestor.points, ancestor.bonus, best = best.points, best.bonus, ancestor
+            ancestor.points, best = best.points, ancestor
 
     siblings = best.parent.children if best.parent else [best]
     chosen = [sibling for sibling in siblings if sibling is best or _continues(sibling, best)]

@@ -99,10 +99,17 @@ def test_a_package_that_cannot_be_range_read_is_named(spark, tmp_path):
      [ONE, TWO]),
     ("<article><p> a&amp;amp;<b>b</b>\n c&#33;&nbsp;1 < 2<script>'</p>'</script><!-- x --><pre>d\n e</pre><a href='cut",
      ["a&amp;b c! 1 < 2", "d e"]),
+    (f"<div id=content><header>{CHAT}</header><div class=x1><p>{ONE}<p>{TWO}<p>{THREE}<p>{ONE}<p>end</div>"
+     f"<div class=x2>{f'<div><b>name</b><p>{CHAT}</div>' * 5}</div></div>",
+     [ONE, TWO, THREE, ONE, "end"]),
+    (f"<div class=main-header>{CHAT}</div><div><p>{ONE}</div><div><h2>Comments (9)</h2>{f'<p>{CHAT}' * 9}</div>",
+     [ONE]),
+    (f"<div class=entry><h1>Title</h1><div><p>{ONE}</div><div><p>{TWO}</div><table><tr><td>a<td>b</table><p>end</div>",
+     ["Title", ONE, TWO, "a", "b", "end"]),
     ("just text", ["just text"]),
     (f"<nav>{LINKS}</nav><div class=cookieNotice>{CHAT}</div><![broken", []),
     ("<div>" * 20_000 + f"<p>{ONE}" * 2_000, [ONE] * 2_000),
-], ids=["siblings", "comments", "table", "wrapper", "sections", "markup", "bare", "nothing", "huge"])
+], ids="siblings comments table wrapper sections markup unnamed heading parts bare nothing huge".split())
 def test_the_article_is_kept_and_what_surrounds_it_is_not(page, lines):
     assert main_text.article_text(page) == "\n".join(lines)
 
