@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, spread
+from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING
 from tallyglass.sources.storage import ensure_checkpoint_dir
 
 WINDOW_WORDS = 13
@@ -127,7 +127,7 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_
         worded = texts.select("doc_id", "text_hash", _words(_lower_case("text")).alias("words"))
         return reduce(DataFrame.unionByName, [winnow(worded, span, window) for span in spans])
 
-    texts = spread(docs.select("doc_id", "text")).withColumn("text_hash", F.xxhash64("doc_id", "text"))
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_hash"))
     if item_bytes <= _ROW_BYTES * int(spark.conf.get(BROADCAST_SETTING, BROADCAST_ROWS)):
         hits = fingerprints(texts).join(F.broadcast(item_prints), "fingerprint")
     else:
@@ -158,7 +158,7 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame, window: int = W
         .groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
         .agg(F.size(hit_words).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    counted = spread(docs.select("doc_id", "text")).select(
+    counted = docs.select(
         "doc_id",
         F.xxhash64("doc_id", "text").alias("text_hash"),
         F.size(_words(F.col("text"))).cast("bigint").alias("n_words"),

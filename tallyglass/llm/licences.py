@@ -11,8 +11,6 @@ The scan is one projection of built-in functions: it needs no shuffle and no Pyt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.plans.skew import spread
-
 UNKNOWN = "UNKNOWN"
 
 # Stems of which every licence sentence holds one, in lower case.
@@ -178,8 +176,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     sequence = F.concat(F.lit("<"), F.array_join("sentence_ids", "><"), F.lit(">"))
     found = F.aggregate(rules, F.struct(sequence.alias("left"), nothing.alias("found")), _apply_rule)["found"]
     return (
-        spread(docs.select("doc_id", "text"))
-        .select("doc_id", F.lower("text").alias("lower_case"))
+        docs.select("doc_id", F.lower("text").alias("lower_case"))
         .select("doc_id", F.coalesce(sentence_ids, nothing).alias("sentence_ids"))
         .select(
             "doc_id",
