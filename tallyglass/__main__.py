@@ -4,6 +4,7 @@ import argparse
 import inspect
 import re
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -82,10 +83,10 @@ def is_path(argument: str) -> bool:
     return bool(re.fullmatch(r"(?!kafka:)(\w+:/)?[^:{}\[\]\n]+", argument))
 
 
-def find_jobs() -> dict[str, Callable]:
+def find_jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable]:
     """The functions that take a session and need nothing else but texts and tables, by name."""
     jobs = {}
-    for module in MODULES:
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and inspect.getmodule(function) is module and not name.startswith("_"):
                 needed = [p.annotation for p in inspect.signature(function).parameters.values() if p.default is p.empty]
@@ -94,10 +95,10 @@ def find_jobs() -> dict[str, Callable]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyglass", description="Run one job. Tables are given as Parquet paths.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name.replace("_", "-"), help=about.splitlines()[0], description=about)
         command.set_defaults(job=job, result=None)
@@ -112,8 +113,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("result")
     spark = SparkSession.getActiveSession() or SparkSession.builder.config(map=SETTINGS).getOrCreate()
 

@@ -106,9 +106,8 @@ def compare_columns(
         is_measured = ~F.col("column_no").isin([no for no, name in enumerate(columns) if name not in measured[side]])
         totals[side] = (
             rows.withColumn("salt", salt)
-            # Spark estimates an array as one element wide, and without the hint would broadcast these rows.
-            .hint("merge")
-            .join(partner_counts.withColumn("salt", every_salt), ["key", "salt"])
+            # The hint keeps Spark from sorting these wide rows, or broadcasting them as if an array had one element.
+            .join(partner_counts.withColumn("salt", every_salt).hint("shuffle_hash"), ["key", "salt"])
             .select("segment", partners, F.posexplode_outer("readings").alias("column_no", "value"))
             .groupBy("segment", "column_no")
             .agg(
