@@ -16,8 +16,10 @@ The table ``blocks`` beside the files says where each block lies, so any of them
 
 import math
 import os
+import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -28,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from tallyglass.llm.arrays import binary_column, bounds_of, expand_ranges, flat_bytes, sliced_by_bytes
 from tallyglass.plans.skew import spread
@@ -38,67 +40,98 @@ SEQUENCE_TOKENS = 4096
 CHECKPOINT_IDS = 128
 MAGIC = b"TGHUFF01"
 
-_TEXT_SLICE_BYTES = 2 << 20
+_TEXT_SLICE_BYTES = 4 << 20
 _ID_SLICE_BYTES = 128 << 10
 _BLOCK_BYTES = 512 << 10
-_CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 200
-# A Unicode noncharacter, which keeps apart the words that are encoded in one call.
-_SEPARATOR = "\U0010ffff"
-# The UTF-8 bytes that no white space character begins with.
-_NEVER_BLANK = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_CACHED_WORDS, _CACHED_WORD_BYTES = 1_000_000, 40
+# Among UTF-8 bytes: those that begin neither white space nor an added token, ASCII letters, and punctuation.
+_OPENS_WORD = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3<[" for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_PUNCTUATION = np.array([byte in b'!"#$%&)*,-.:;?' for byte in range(256)])
+# The Latin, Greek and Cyrillic letters lie below this code point.
+_ALPHABETS_END = 0x530
 _DOCUMENT_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_ids", "<u4")])
 _BLOCKS_SCHEMA = "file string, offset bigint, size bigint, ids_before bigint, n_ids bigint"
 
 
-def _encode_words(tokenizer: Tokenizer, splitter: Tokenizer, words: list[str]) -> list[bytes]:
-    """The ids of each word on its own. One call for many words is about twice as fast as a call for each."""
-    joined = _SEPARATOR.join(words)
-    if joined.count(_SEPARATOR) != len(words) - 1:
-        encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-    ids = np.array(splitter.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-    cuts = (4 * np.flatnonzero(ids == splitter.token_to_id(_SEPARATOR))).tolist()
-    packed = ids.tobytes()
-    return [packed[start + 4 : end] for start, end in zip([-4, *cuts], [*cuts, len(packed)])]
+def _word_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Where texts can be cut without changing their ids, and where the last one ends.
 
-
-def _tokenized(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For a few documents at a time: their ``doc_id``, their ids end to end, and the bounds of each one's ids.
-
-    The tokenizer must never join across a space that precedes a word, as is the rule for byte-level and
-    word-level BPE. Texts are cut at those spaces and every distinct word of a task is encoded once.
+    That is before a space or line feed that precedes a word, after such a line feed,
+    and between a letter and punctuation. Byte-level and word-level BPE never join across these places.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    splitter = Tokenizer(tokenizer.model)
-    splitter.normalizer, splitter.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-    added = [token for _, token in sorted(tokenizer.get_added_tokens_decoder().items())]
-    splitter.add_tokens([*added, AddedToken(_SEPARATOR, normalized=False)])
-    known: dict[str, bytes] = {}
-
-    for batch in sliced_by_bytes(batches, "text", _TEXT_SLICE_BYTES):
-        data, text_bounds = flat_bytes(batch["text"])
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces[_NEVER_BLANK[data[spaces + 1]]]] = True
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_column(data, cuts).dictionary_encode()
-        distinct = [word.decode(errors="replace") for word in words.dictionary.to_numpy(zero_copy_only=False)]
-
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        new = [word for word in distinct if word not in known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            known.update(zip(some, _encode_words(tokenizer, splitter, some)))
-
-        packed, word_bounds = flat_bytes(pa.array([known[word] for word in distinct], pa.binary()).take(words.indices))
-        bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // 4
-        yield batch["doc_id"], np.insert(packed.view("<u4"), bounds[1:], end_id), bounds + np.arange(len(bounds))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_bounds] = True
+    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    blanks = blanks[_OPENS_WORD[data[blanks + 1]] & ~is_cut[blanks + 1]]
+    is_cut[blanks] = is_cut[blanks[data[blanks] == ord("\n")] + 1] = True
+    signs = np.flatnonzero((data > ord(" ")) & (data < ord("@")))
+    is_cut[signs[_IS_PUNCTUATION[data[signs]] & _IS_LETTER[data[signs - 1]]]] = True
+    return np.flatnonzero(is_cut)
+
+
+class WordCachingTokenizer:
+    """A BPE tokenizer that encodes each distinct word once. As a broadcast value it keeps its words between tasks."""
+
+    def __init__(self, tokenizer_file: str) -> None:
+        self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        self.known: dict[bytes, bytes] = {}
+
+    @cached_property
+    def encode_word(self) -> Callable[[bytes], bytes]:
+        """A function from a word to its ids.
+
+        A run of letters is a single piece for the tokenizer, spelled letter by letter. Such a word is spelled
+        from a table and handed straight to the BPE model, which takes a fraction of the time.
+        """
+        tokenizer = Tokenizer.from_str(self.definition)
+
+        def pieces_of(text: str) -> list[str]:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        parts_words = tokenizer.pre_tokenizer and pieces_of("ab, c")[:2] == ["ab", ","]
+        if not parts_words or not all(re.fullmatch(r"[<\[][\w|/]+[>\]]", token) for token in added):
+            raise ValueError("the tokenizer must part words at spaces and punctuation, and add only bracketed tokens")
+        letters = filter(str.isalpha, map(chr, range(_ALPHABETS_END)))
+        spellings = {letter: found[0][1:-1] for letter in letters if len(found := pieces_of(f"a{letter}a")) == 1}
+        is_plain = re.compile(f" ?[{''.join(spellings)}]+").fullmatch
+        table = str.maketrans(spellings | {" ": pieces_of(" a")[0][:-1]})
+        merge = tokenizer.model.tokenize
+
+        def encode(word: bytes) -> bytes:
+            text = word.decode(errors="replace")
+            if is_plain(text):
+                ids = [token.id for token in merge(text.translate(table))]
+            else:
+                ids = tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        return encode
+
+    def encode_documents(
+        self, batches: Iterable[pa.RecordBatch], end_id: int
+    ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """For a few documents at a time: their ``doc_id``, their ids end to end, and the bounds of each one's ids."""
+        known, encode_word = self.known, self.encode_word
+        for batch in sliced_by_bytes(batches, "text", _TEXT_SLICE_BYTES):
+            data, text_bounds = flat_bytes(batch["text"])
+            cuts = _word_starts(data, text_bounds)
+            words = binary_column(data, cuts).dictionary_encode()
+
+            encoded = []
+            for word in words.dictionary.to_numpy(zero_copy_only=False).tolist():
+                if (ids := known.get(word)) is None:
+                    ids = encode_word(word)
+                    # Common words turn up early, so a full cache already holds the ones that matter.
+                    if len(known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
+                        known[word] = ids
+                encoded.append(ids)
+
+            packed, word_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+            bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // 4
+            yield batch["doc_id"], np.insert(packed.view("<u4"), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -107,10 +140,10 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     Every row's ids are followed by ``end_id``, so a null or empty text gives one piece of one id.
     Rows with a null or repeated ``doc_id`` are documents like any other. Other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(WordCachingTokenizer(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, bounds in _tokenized(batches, definition.value, end_id):
+        for doc_ids, ids, bounds in tokenizer.value.encode_documents(batches, end_id):
             counts = -(-np.diff(bounds) // capacity)
             piece = expand_ranges(np.zeros_like(counts), counts)
             piece_bounds = np.append(expand_ranges(bounds[:-1], counts, capacity), len(ids))
@@ -313,12 +346,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         raise ValueError(f"{folder} is not empty")
     ensure_checkpoint_dir(spark)
     address = arrow_address(spark, folder)
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    tokenizer = spark.sparkContext.broadcast(WordCachingTokenizer(tokenizer_file))
     vocabulary = max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1)
     narrow = np.min_scalar_type(vocabulary - 1)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, bounds in _tokenized(batches, definition.value, end_id):
+        for doc_ids, ids, bounds in tokenizer.value.encode_documents(batches, end_id):
             yield pa.record_batch({"doc_id": doc_ids, "ids": binary_column(ids.astype(narrow), bounds)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -335,12 +368,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     counts[totals["id"].to_numpy()] = totals["n"].to_numpy()
     lengths = limited_code_lengths(counts, max_bits)
 
+    # The files' ranges of ids come from that column alone; repartitionByRange would code every document twice.
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    quantiles = F.percentile_approx(F.col("doc_id").cast("bigint"), [n / files for n in range(files)], 100 * files)
+    last_ids = np.array(docs.agg(quantiles).first()[0] or [], np.int64)[1:]
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, _ = canonical_code(lengths)
         for batch in sliced_by_bytes(batches, "ids", _ID_SLICE_BYTES):
             data, bounds = flat_bytes(batch["ids"])
             coded = _encode_documents(data.view(narrow).astype(np.intp), bounds // narrow.itemsize, codes, lengths)
-            yield pa.record_batch({"doc_id": batch["doc_id"], **coded})
+            file = np.searchsorted(last_ids, batch["doc_id"].fill_null(-(2**63)).to_numpy()).astype(np.int32)
+            yield pa.record_batch({"file": file, "doc_id": batch["doc_id"], **coded})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = sliced_by_bytes(batches, "codes", _BLOCK_BYTES)
@@ -357,8 +396,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     # Documents are coded before they are put in order, so the shuffle moves them at their smallest.
     (
-        tokenized.mapInArrow(encode, "doc_id bigint, n_ids bigint, checkpoints binary, codes binary")
-        .repartitionByRange("doc_id")
+        tokenized.mapInArrow(encode, "file int, doc_id bigint, n_ids bigint, checkpoints binary, codes binary")
+        .repartitionById(files, "file")
         .sortWithinPartitions("doc_id", "codes")
         .mapInArrow(write, _BLOCKS_SCHEMA)
         .write.parquet(f"{folder}/blocks")

@@ -2,10 +2,12 @@
 
 import itertools
 import os
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -42,6 +44,18 @@ def sequence_lengths(placed, capacity):
     return lengths
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
+    chance = random.Random(1)
+    parts = [*"   \n\n\t\raéÉİßΣςǅª.,!'-1\xa0\x85\u2003\u0301漢𝄞\x00\x1cЖ_", "Bc", "'s", "'ll", "<|endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 25))) for _ in range(4000)]
+    texts += ["".join(chr(chance.randrange(32, 0x540)) for _ in range(4)) for _ in range(4000)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    ((_, ids, bounds),) = tokens.WordCachingTokenizer(tokenizer_file(name)).encode_documents([batch], 0)
+    for text, found, (_, expected) in zip(texts, np.split(ids, bounds[1:]), encoded(list(enumerate(texts)), name, 0)):
+        assert found.tolist() == expected.tolist(), repr(text)
+
+
 def test_every_item_goes_where_the_sum_of_squares_is_smallest():
     lengths = np.random.default_rng(0).integers(1, 31, 400).tolist()
     gaps = []
