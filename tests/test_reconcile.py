@@ -1,5 +1,6 @@
 """Table comparison and cleanup on hand-written rows."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -47,7 +48,8 @@ def test_a_key_repeated_on_both_sides_is_counted_and_never_paired(spark, tmp_pat
 
 def test_the_wide_rows_are_never_broadcast(spark, tables):
     src, trg = map(spark.read.parquet, tables)
-    assert plan_of(reconcile.compare_columns(src, trg, "cust_xref_id", "cust_xref_id")).count("SortMergeJoin [key") == 2
+    plan = plan_of(reconcile.compare_columns(src, trg, "cust_xref_id", "cust_xref_id"))
+    assert len(re.findall(r"ShuffledHashJoin \[key.*BuildRight", plan)) == 2
 
 
 def test_the_csv_report_is_one_replaced_file_with_zero_for_empty_counts(spark, tables, tmp_path):

@@ -86,7 +86,7 @@ def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path, tmp_path
     (tmp_path / "notes.txt").write_text("keep")
     for path in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(ValueError, match="not replaced"):
-            reconcile_tables(spark, source, source, str(path), str(tmp_path / "report"))
+            reconcile_tables(spark, source, source, str(path), f"{source}-report")
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
