@@ -26,7 +26,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,10 +71,10 @@ def _word_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 
 class WordCachingTokenizer:
-    """A BPE tokenizer that encodes each distinct word once. As a broadcast value it keeps its words between tasks."""
+    """A BPE tokenizer that encodes each distinct word once."""
 
-    def __init__(self, tokenizer_file: str) -> None:
-        self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    def __init__(self, definition: str) -> None:
+        self.definition = definition
         self.known: dict[bytes, bytes] = {}
 
     @cached_property
@@ -134,16 +134,21 @@ class WordCachingTokenizer:
             yield batch["doc_id"], np.insert(packed.view("<u4"), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
+def _worker_tokenizer(shared: Broadcast) -> WordCachingTokenizer:
+    """The tokenizer of a broadcast ``definition``. A worker keeps it with the broadcast, and so from task to task."""
+    return shared.value.setdefault("tokenizer", WordCachingTokenizer(shared.value["definition"]))
+
+
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize documents and cut those with more than ``capacity`` ids: ``doc_id, piece, start, length, ids``.
 
     Every row's ids are followed by ``end_id``, so a null or empty text gives one piece of one id.
     Rows with a null or repeated ``doc_id`` are documents like any other. Other columns are ignored.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(WordCachingTokenizer(tokenizer_file))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, bounds in tokenizer.value.encode_documents(batches, end_id):
+        for doc_ids, ids, bounds in _worker_tokenizer(shared).encode_documents(batches, end_id):
             counts = -(-np.diff(bounds) // capacity)
             piece = expand_ranges(np.zeros_like(counts), counts)
             piece_bounds = np.append(expand_ranges(bounds[:-1], counts, capacity), len(ids))
@@ -346,12 +351,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         raise ValueError(f"{folder} is not empty")
     ensure_checkpoint_dir(spark)
     address = arrow_address(spark, folder)
-    tokenizer = spark.sparkContext.broadcast(WordCachingTokenizer(tokenizer_file))
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     vocabulary = max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1)
     narrow = np.min_scalar_type(vocabulary - 1)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, bounds in tokenizer.value.encode_documents(batches, end_id):
+        for doc_ids, ids, bounds in _worker_tokenizer(shared).encode_documents(batches, end_id):
             yield pa.record_batch({"doc_id": doc_ids, "ids": binary_column(ids.astype(narrow), bounds)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +51,9 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
     parts = [*"   \n\n\t\raéÉİßΣςǅª.,!'-1\xa0\x85\u2003\u0301漢𝄞\x00\x1cЖ_", "Bc", "'s", "'ll", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 25))) for _ in range(4000)]
     texts += ["".join(chr(chance.randrange(32, 0x540)) for _ in range(4)) for _ in range(4000)]
+    tokenizer = tokens.WordCachingTokenizer(Path(tokenizer_file(name)).read_text("utf-8"))
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
-    ((_, ids, bounds),) = tokens.WordCachingTokenizer(tokenizer_file(name)).encode_documents([batch], 0)
+    ((_, ids, bounds),) = tokenizer.encode_documents([batch], 0)
     for text, found, (_, expected) in zip(texts, np.split(ids, bounds[1:]), encoded(list(enumerate(texts)), name, 0)):
         assert found.tolist() == expected.tolist(), repr(text)
 
