@@ -118,9 +118,10 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[str, _Element]] = []
         self.pending: list[str] = []
         self.holder, self.pending_links, self.after_break = None, 0, False
-        self.feed(html.replace("<![", "<!"))
+        # The base class raises an error on unknown marked sections and on absurdly long character numbers.
+        self.feed(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!")))
         # A tag or comment that the page's end cuts off is not text.
-        if not re.match(r"<[A-Za-z/!]", self.rawdata):
+        if not re.match(r"<[A-Za-z/!?]", self.rawdata):
             self.close()
         self._close_from(0)
 
@@ -251,9 +252,11 @@ def _continues(sibling: _Element, best: _Element) -> bool:
     is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
     if is_alike and (best.classes or best.tag == "section" or share_content):
         return True
-    # A list of comments or teasers keeps each item in a container of its own, and so has no points of its own.
     while len(inner := [child for child in sibling.children if child.chars]) == 1 and not sibling.points:
         sibling = inner[0]
+    if share_content and sibling.first < best.first and any(child.tag == "h1" for child in inner):
+        return True
+    # A list of comments or teasers keeps each item in a container of its own, and so has no points of its own.
     return sibling.own_points * (1 - sibling.link_density()) >= max(10, SIBLING_SHARE * best.points)
 
 

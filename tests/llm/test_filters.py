@@ -75,7 +75,7 @@ def test_licences_are_recognised_from_their_sentences_in_order(spark, odd_rows):
         "SPDX-License-Identifier: MIT OR GPL-3.0+": ["GPL-3.0-or-later", "MIT"],
         "Text is available under Creative Commons Attribution-NonCommercial-ShareAlike 4.0.": ["CC-BY-NC-SA-4.0"],
         "This is not licensed under the MIT License.": [],
-        "We compared the MIT license with others, and a driver lost their licence.": [],
+        "We compared the MIT license with others, and a pilot lost their licence.": [],
         f"{prose(1, 50_000)}\nLicensed under CC BY 4.0": ["CC-BY-4.0"],
     }
     found = licences.scan_licences(documents_of(spark, odd_rows + list(enumerate(cases, 100))))

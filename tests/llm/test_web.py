@@ -104,10 +104,11 @@ def test_a_package_that_cannot_be_range_read_is_named(spark, tmp_path):
      [ONE, TWO, THREE, ONE, "end"]),
     (f"<div class=main-header>{CHAT}</div><div><p>{ONE}</div><div><h2>Comments (9)</h2>{f'<p>{CHAT}' * 9}</div>",
      [ONE]),
-    (f"<div class=entry><h1>Title</h1><div><p>{ONE}</div><div><p>{TWO}</div><table><tr><td>a<td>b</table><p>end</div>",
+    (f"<div class=entry><div class=top><h1>Title</h1></div><div><p>{ONE}</div><div><p>{TWO}</div>"
+     "<table><tr><td>a<td>b</table><p>end</div>",
      ["Title", ONE, TWO, "a", "b", "end"]),
     ("just text", ["just text"]),
-    (f"<nav>{LINKS}</nav><div class=cookieNotice>{CHAT}</div><![broken", []),
+    (f"<nav>{LINKS}</nav><div class=cookieNotice>{CHAT}&#{'9' * 5000};</div><![broken", []),
     ("<div>" * 20_000 + f"<p>{ONE}" * 2_000, [ONE] * 2_000),
 ], ids="siblings comments table wrapper sections markup unnamed heading parts bare nothing huge".split())
 def test_the_article_is_kept_and_what_surrounds_it_is_not(page, lines):
