@@ -7,7 +7,7 @@ An index is a folder with these tables::
     searches    for every search, the lists probed and the share of all pairs that it compared
 
 Rows and queries have a unique ``id`` and an ``embedding``. Null and all-zero embeddings have no direction
-and are left out. Only centres and bounded samples ever reach the driver.
+and are left out. Only centres and bounded samples ever leave the executors.
 """
 
 import math
