@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tallyglass.llm.arrays import binary_column, bounds_of, expand_ranges, flat_bytes, sliced_by_bytes
+from tallyglass.llm.arrays import binary_column, bounds_of, expand_ranges, flat_bytes, sliced_by_bytes, window_hashes
 from tallyglass.plans.skew import spread
 from tallyglass.sources.storage import arrow_address, ensure_checkpoint_dir, find_paths, new_folder, whole_file
 
@@ -40,10 +40,11 @@ SEQUENCE_TOKENS = 4096
 CHECKPOINT_IDS = 128
 MAGIC = b"TGHUFF01"
 
-_TEXT_SLICE_BYTES = 4 << 20
+_TEXT_SLICE_BYTES = 256 << 10
 _ID_SLICE_BYTES = 128 << 10
 _BLOCK_BYTES = 512 << 10
-_CACHED_WORDS, _CACHED_WORD_BYTES = 1_000_000, 40
+# The word cache has 2^21 slots of 16 integers: four for a word's bytes and length, its number of ids, and those ids.
+_SLOT_BITS, _SLOT_SIZE, _COUNT_AT, _IDS_AT, _CACHED_WORD_BYTES = 21, 16, 4, 5, 15
 # Among UTF-8 bytes: those that begin neither white space nor an added token, ASCII letters, and punctuation.
 _OPENS_WORD = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3<[" for byte in range(256)])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -70,16 +71,32 @@ def _word_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _word_keys(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two integers for each word that hold its first 15 bytes and its length, or 16 if it is longer."""
+    size = np.minimum(np.diff(cuts), _CACHED_WORD_BYTES + 1)
+    from_byte = np.ndarray(len(data) + 8, "<u8", data.tobytes() + bytes(16), strides=(1,))
+    masks = np.array([256**count - 1 for count in range(9)], np.uint64)
+    first = from_byte[cuts[:-1]] & masks[np.minimum(size, 8)]
+    return first, from_byte[cuts[:-1] + 8] & masks[np.clip(size - 8, 0, 7)] | (size << 56).view(np.uint64)
+
+
 class WordCachingTokenizer:
-    """A BPE tokenizer that encodes each distinct word once."""
+    """A BPE tokenizer that remembers the ids of words.
+
+    The cache is an array of fixed size with one slot for each hash value, so that all words of some
+    documents are looked up at once. A word that is too long for a slot is encoded every time.
+    """
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self.known: dict[bytes, bytes] = {}
 
     @cached_property
-    def encode_word(self) -> Callable[[bytes], bytes]:
-        """A function from a word to its ids.
+    def cache(self) -> np.ndarray:
+        return np.zeros((1 << _SLOT_BITS, _SLOT_SIZE), "<u4")
+
+    @cached_property
+    def encode_words(self) -> Callable[[pa.BinaryArray], pa.ListArray]:
+        """A function from words to the ids of each.
 
         A run of letters is a single piece for the tokenizer, spelled letter by letter. Such a word is spelled
         from a table and handed straight to the BPE model, which takes a fraction of the time.
@@ -100,13 +117,14 @@ class WordCachingTokenizer:
         table = str.maketrans(spellings | {" ": pieces_of(" a")[0][:-1]})
         merge = tokenizer.model.tokenize
 
-        def encode(word: bytes) -> bytes:
-            text = word.decode(errors="replace")
-            if is_plain(text):
-                ids = [token.id for token in merge(text.translate(table))]
-            else:
-                ids = tokenizer.encode(text, add_special_tokens=False).ids
-            return struct.pack(f"<{len(ids)}I", *ids)
+        def encode(words: pa.BinaryArray) -> pa.ListArray:
+            ids = [
+                [token.id for token in merge(text.translate(table))]
+                if is_plain(text := word.decode("utf-8", "replace"))
+                else tokenizer.encode(text, add_special_tokens=False).ids
+                for word in words.to_numpy(zero_copy_only=False)
+            ]
+            return pa.array(ids, pa.list_(pa.uint32()))
 
         return encode
 
@@ -114,24 +132,31 @@ class WordCachingTokenizer:
         self, batches: Iterable[pa.RecordBatch], end_id: int
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For a few documents at a time: their ``doc_id``, their ids end to end, and the bounds of each one's ids."""
-        known, encode_word = self.known, self.encode_word
         for batch in sliced_by_bytes(batches, "text", _TEXT_SLICE_BYTES):
             data, text_bounds = flat_bytes(batch["text"])
             cuts = _word_starts(data, text_bounds)
-            words = binary_column(data, cuts).dictionary_encode()
-
-            encoded = []
-            for word in words.dictionary.to_numpy(zero_copy_only=False).tolist():
-                if (ids := known.get(word)) is None:
-                    ids = encode_word(word)
-                    # Common words turn up early, so a full cache already holds the ones that matter.
-                    if len(known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
-                        known[word] = ids
-                encoded.append(ids)
-
-            packed, word_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
-            bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // 4
-            yield batch["doc_id"], np.insert(packed.view("<u4"), bounds[1:], end_id), bounds + np.arange(len(bounds))
+            first, second = _word_keys(data, cuts)
+            slot = (window_hashes(first ^ window_hashes(second, 1), 1) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+            entries = self.cache.take(slot, axis=0)
+            keys = entries.view("<u8")
+            missing = np.flatnonzero((keys[:, 0] != first) | (keys[:, 1] != second))
+
+            words = binary_column(data, cuts).take(missing).dictionary_encode()
+            encoded = self.encode_words(words.dictionary).take(words.indices)
+            new_bounds = encoded.offsets.to_numpy().astype(np.int64)
+            pool = np.concatenate([entries.ravel(), encoded.values.to_numpy()])
+            starts, counts = np.arange(_IDS_AT, entries.size, _SLOT_SIZE), entries[:, _COUNT_AT].astype(np.int64)
+            starts[missing], counts[missing] = entries.size + new_bounds[:-1], np.diff(new_bounds)
+
+            fits = (np.diff(cuts)[missing] <= _CACHED_WORD_BYTES) & (counts[missing] <= _SLOT_SIZE - _IDS_AT)
+            kept = missing[fits]
+            keys[kept, 0], keys[kept, 1], entries[kept, _COUNT_AT] = first[kept], second[kept], counts[kept]
+            entries[kept, _IDS_AT:] = pool.take(starts[kept, None] + np.arange(_SLOT_SIZE - _IDS_AT), mode="clip")
+            self.cache[slot[kept]] = entries[kept]
+
+            bounds = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
+            ids = np.insert(pool[expand_ranges(starts, counts)], bounds[1:], end_id)
+            yield batch["doc_id"], ids, bounds + np.arange(len(bounds))
 
 
 def _worker_tokenizer(shared: Broadcast) -> WordCachingTokenizer:
@@ -361,7 +386,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(vocabulary, np.int64)
-        for batch in sliced_by_bytes(batches, "ids", _TEXT_SLICE_BYTES):
+        for batch in sliced_by_bytes(batches, "ids", _BLOCK_BYTES):
             seen += np.bincount(flat_bytes(batch["ids"])[0].view(narrow), minlength=vocabulary)
         yield pa.record_batch({"id": np.flatnonzero(seen), "n": seen[seen > 0]})
 

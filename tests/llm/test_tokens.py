@@ -53,9 +53,10 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
     texts += ["".join(chr(chance.randrange(32, 0x540)) for _ in range(4)) for _ in range(4000)]
     tokenizer = tokens.WordCachingTokenizer(Path(tokenizer_file(name)).read_text("utf-8"))
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
-    ((_, ids, bounds),) = tokenizer.encode_documents([batch], 0)
-    for text, found, (_, expected) in zip(texts, np.split(ids, bounds[1:]), encoded(list(enumerate(texts)), name, 0)):
-        assert found.tolist() == expected.tolist(), repr(text)
+    expected = [ids.tolist() for _, ids in encoded(list(enumerate(texts)), name, 0)]
+    cold, cached = tokenizer.encode_documents([batch, batch], 0)
+    for _, ids, bounds in (cold, cached):
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
 def test_every_item_goes_where_the_sum_of_squares_is_smallest():
