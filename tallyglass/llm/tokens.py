@@ -41,6 +41,7 @@ CHECKPOINT_IDS = 128
 MAGIC = b"TGHUFF01"
 
 _TEXT_SLICE_BYTES = 256 << 10
+_WORDS_PER_LOOKUP = 20_000
 _ID_SLICE_BYTES = 128 << 10
 _BLOCK_BYTES = 512 << 10
 # The word cache has 2^21 slots of 16 integers: four for a word's bytes and length, its number of ids, and those ids.
@@ -128,6 +129,28 @@ class WordCachingTokenizer:
 
         return encode
 
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of consecutive words end to end, and how many each has. Missing words are encoded and cached."""
+        first, second = _word_keys(data, cuts)
+        slot = (window_hashes(first ^ window_hashes(second, 1), 1) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        entries = self.cache.take(slot, axis=0)
+        keys = entries.view("<u8")
+        missing = np.flatnonzero((keys[:, 0] != first) | (keys[:, 1] != second))
+
+        words = binary_column(data, cuts).take(missing).dictionary_encode()
+        encoded = self.encode_words(words.dictionary).take(words.indices)
+        new_bounds = encoded.offsets.to_numpy().astype(np.int64)
+        pool = np.concatenate([entries.ravel(), encoded.values.to_numpy()])
+        starts, counts = np.arange(_IDS_AT, entries.size, _SLOT_SIZE), entries[:, _COUNT_AT].astype(np.int64)
+        starts[missing], counts[missing] = entries.size + new_bounds[:-1], np.diff(new_bounds)
+
+        fits = (np.diff(cuts)[missing] <= _CACHED_WORD_BYTES) & (counts[missing] <= _SLOT_SIZE - _IDS_AT)
+        kept = missing[fits]
+        keys[kept, 0], keys[kept, 1], entries[kept, _COUNT_AT] = first[kept], second[kept], counts[kept]
+        entries[kept, _IDS_AT:] = pool.take(starts[kept, None] + np.arange(_SLOT_SIZE - _IDS_AT), mode="clip")
+        self.cache[slot[kept]] = entries[kept]
+        return pool[expand_ranges(starts, counts)], counts
+
     def encode_documents(
         self, batches: Iterable[pa.RecordBatch], end_id: int
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -135,28 +158,12 @@ class WordCachingTokenizer:
         for batch in sliced_by_bytes(batches, "text", _TEXT_SLICE_BYTES):
             data, text_bounds = flat_bytes(batch["text"])
             cuts = _word_starts(data, text_bounds)
-            first, second = _word_keys(data, cuts)
-            slot = (window_hashes(first ^ window_hashes(second, 1), 1) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
-            entries = self.cache.take(slot, axis=0)
-            keys = entries.view("<u8")
-            missing = np.flatnonzero((keys[:, 0] != first) | (keys[:, 1] != second))
-
-            words = binary_column(data, cuts).take(missing).dictionary_encode()
-            encoded = self.encode_words(words.dictionary).take(words.indices)
-            new_bounds = encoded.offsets.to_numpy().astype(np.int64)
-            pool = np.concatenate([entries.ravel(), encoded.values.to_numpy()])
-            starts, counts = np.arange(_IDS_AT, entries.size, _SLOT_SIZE), entries[:, _COUNT_AT].astype(np.int64)
-            starts[missing], counts[missing] = entries.size + new_bounds[:-1], np.diff(new_bounds)
-
-            fits = (np.diff(cuts)[missing] <= _CACHED_WORD_BYTES) & (counts[missing] <= _SLOT_SIZE - _IDS_AT)
-            kept = missing[fits]
-            keys[kept, 0], keys[kept, 1], entries[kept, _COUNT_AT] = first[kept], second[kept], counts[kept]
-            entries[kept, _IDS_AT:] = pool.take(starts[kept, None] + np.arange(_SLOT_SIZE - _IDS_AT), mode="clip")
-            self.cache[slot[kept]] = entries[kept]
-
+            steps = range(0, max(len(cuts) - 1, 1), _WORDS_PER_LOOKUP)
+            parts = (cuts[step : step + _WORDS_PER_LOOKUP + 1] for step in steps)
+            encoded = [self._look_up(data[part[0] : part[-1]], part - part[0]) for part in parts]
+            ids, counts = map(np.concatenate, zip(*encoded))
             bounds = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
-            ids = np.insert(pool[expand_ranges(starts, counts)], bounds[1:], end_id)
-            yield batch["doc_id"], ids, bounds + np.arange(len(bounds))
+            yield batch["doc_id"], np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
 def _worker_tokenizer(shared: Broadcast) -> WordCachingTokenizer:
