@@ -5,11 +5,24 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"
 
 # An odd multiplier for polynomial hashes modulo 2^64, and the two multipliers of the SplitMix64 finalizer.
 _BASE, _MIX_FIRST, _MIX_SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a setting of its own, have it hand rows to Python a few megabytes at a time.
+
+    Spark's default batch holds up to 64 MB of text, and both the JVM and the worker keep several times that
+    outside the heap long after the task has ended. The size changes no result.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def sliced_by_bytes(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of a text or binary column; no row is cut."""
     for batch in batches:

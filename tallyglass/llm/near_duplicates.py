@@ -25,6 +25,7 @@ from tallyglass.llm.arrays import (
     binary_column,
     bounds_of,
     flat_bytes,
+    prefer_small_batches,
     run_starts,
     sliced_by_bytes,
     window_hashes,
@@ -344,6 +345,7 @@ def near_duplicate_components(
     their component. Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    prefer_small_batches(docs.sparkSession)
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

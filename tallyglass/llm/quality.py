@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.llm.arrays import prefer_small_batches
 from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, spread
 from tallyglass.sources.storage import ensure_checkpoint_dir
 
@@ -82,6 +83,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     Words are parted by ASCII white space. ``n_dup_lines`` are the lines with a word that equal an earlier
     line, and ``n_repeat_words`` the words in windows of eight that occur more than once in the text.
     """
+    prefer_small_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

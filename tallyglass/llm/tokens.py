@@ -32,7 +32,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tallyglass.llm.arrays import binary_column, bounds_of, expand_ranges, flat_bytes, sliced_by_bytes, window_hashes
+from tallyglass.llm.arrays import (
+    binary_column,
+    bounds_of,
+    expand_ranges,
+    flat_bytes,
+    prefer_small_batches,
+    sliced_by_bytes,
+    window_hashes,
+)
 from tallyglass.plans.skew import spread
 from tallyglass.sources.storage import arrow_address, ensure_checkpoint_dir, find_paths, new_folder, whole_file
 
@@ -177,6 +185,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     Every row's ids are followed by ``end_id``, so a null or empty text gives one piece of one id.
     Rows with a null or repeated ``doc_id`` are documents like any other. Other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -382,6 +391,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     if find_paths(spark, f"{folder}/*"):
         raise ValueError(f"{folder} is not empty")
     ensure_checkpoint_dir(spark)
+    prefer_small_batches(spark)
     address = arrow_address(spark, folder)
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     vocabulary = max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1)

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from tallyglass.llm import contamination, near_duplicates, repeated_spans
+from tallyglass.llm.arrays import BATCH_SETTING
 from tests.llm import brute_force
 from tests.llm.conftest import documents_of, prose
-from tests.support import assert_rows, plan_of, read_rows, table
+from tests.support import assert_rows, plan_of, read_rows, settings, table
 
 ITEMS = "item_id bigint, text string"
 
@@ -79,8 +80,9 @@ def test_repeats_within_and_between_shards_and_of_odd_rows(spark, odd_rows, leng
     edges = [(20, f"<{too_few}>"), (21, f"[{too_few}]"), (22, f"é{enough}"), (23, f"ĩ{enough}")]
     halves = [(24, passage[:450]), (25, passage[450:]), (26, passage[250:650])]
     rows = odd_rows + edges + halves + families(100, 70)
-    found = repeated_spans.remove_repeated_spans(documents_of(spark, rows), length, shard_windows, hot_anchor)
-    assert_rows(found, brute_force.without_repeats(rows, length))
+    with settings(spark, {BATCH_SETTING: 20_000}):
+        found = repeated_spans.remove_repeated_spans(documents_of(spark, rows), length, shard_windows, hot_anchor)
+        assert_rows(found, brute_force.without_repeats(rows, length))
 
 
 def test_contamination_of_the_corpus_needs_no_python(spark, data_dir, corpus):
