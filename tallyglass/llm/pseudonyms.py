@@ -4,11 +4,12 @@ A candidate is found by its shape and then validated, by its check digits, its r
 Its place among all valid values of its format is permuted by a keyed Feistel network, and the value
 at the new place is written in the layout of the old one. So pseudonyms pass the same validation,
 equal values get equal pseudonyms in every document without any lookup table or shuffle, different
-values never get the same one, and the holder of the key can restore the texts.
+values never get the same one, and the holder of the key can restore the values.
 """
 
 import datetime
 import hashlib
+import ipaddress
 import math
 import re
 import string
@@ -35,42 +36,74 @@ MONTHS = (
     "July", "August", "September", "October", "November", "December",
 )
 
-_MONTH = "|".join(MONTHS)
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+_ABBREVIATIONS = [month[:3] for month in MONTHS]
+_MONTH = "(?P<m>{})".format("|".join([*MONTHS, *_ABBREVIATIONS]))
+_DAY = r"(?P<d>\d\d?)(?P<ordinal>st|nd|rd|th)?"
+# The layouts of dates. Each names its day, month and year.
+SLASHED_DATE = r"(?P<m>\d\d?)/(?P<d>\d\d?)/(?P<y>\d{4})"
+DATE_LAYOUTS = (
+    r"(?<!\d-)(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)(?!-\d)",
+    r"(?P<y>\d{4})/(?P<m>\d\d?)/(?P<d>\d\d?)",
+    r"(?P<d>\d\d?)\.(?P<m>\d\d?)\.(?P<y>\d{4})",
+    SLASHED_DATE,
+    rf"{_DAY}(?: of |[ -]){_MONTH}[ -](?P<y>\d{{4}})",
+    rf"{_MONTH} {_DAY},? (?P<y>\d{{4}})",
+)
+
+# The country says where an IBAN ends, so a word or number that follows is not taken for more of it.
+_IBANS = [
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+]
 # The shapes of the candidates, by kind. Where two start at one place, the first is taken.
 SHAPES = {
-    "email": r"(?<![.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,24}",
-    "iban": r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
-    "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
+    "email": r"(?<![.%+-])[\wÀ-ɏ.%+-]{1,64}@[A-Za-z0-9À-ɏ-]{1,63}(?:\.[A-Za-z0-9À-ɏ-]{1,63}){0,8}\.[A-Za-z]{2,24}",
+    "iban": "|".join([*_IBANS, r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"]),
+    "card": r"(?=2[2-7]|[3-6])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}"
-        r"|\+[2-9]\d(?:[ .-]?\d){6,12}"
-    ),
-    "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
-    "date": (
-        r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}"
-        rf"|[1-9]\d? (?:{_MONTH}) \d{{4}}|(?:{_MONTH}) [1-9]\d?, \d{{4}}"
+        r"|(?<!\d )\d{3} \d{3}[ -]\d{4}(?! \d)|\+[2-9]\d(?:[ .-]?\d){6,12}"
     ),
+    "ip": r"\d{1,3}(?:\.\d{1,3}){3}|[23][0-9A-Fa-f]{3}(?::[0-9A-Fa-f]{0,4}){2,7}(?<![^:]:)",
+    "date": re.sub(r"\?P<\w+>", "?:", "|".join(DATE_LAYOUTS)),
 }
+# A hyphen may join two values of these kinds into a range. It makes any other part of a longer number.
+_RANGED = ("ip", "date")
 _CANDIDATE = re.compile(
-    r"(?<!\w)(?<!\d[.-])(?:{})(?![.-]\d)(?=T\d\d:|\W|$)".format(
-        "|".join(f"(?P<{kind}>{shape})" for kind, shape in SHAPES.items())
+    r"(?<!\w)(?<!\d\.)(?:{})(?!\.\d)(?=T\d\d:|\W|$)".format(
+        "|".join(
+            f"(?P<{kind}>{shape})" if kind in _RANGED else rf"(?<!\d-)(?P<{kind}>{shape})(?!-\d)"
+            for kind, shape in SHAPES.items()
+        )
     ),
     re.ASCII,
 )
 # Every candidate holds one of these characters, at most so far from its start and from its end.
 _CLUES, _REACH = re.compile(r"[0-9@]"), 700
 
-# The layouts of dates: how each is read, and how it is written.
-DATE_LAYOUTS = (
-    (r"(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)", "{y}-{m:02}-{d:02}"),
-    (r"(?P<y>\d{4})/(?P<m>\d\d)/(?P<d>\d\d)", "{y}/{m:02}/{d:02}"),
-    (r"(?P<d>\d\d)\.(?P<m>\d\d)\.(?P<y>\d{4})", "{d:02}.{m:02}.{y}"),
-    (r"(?P<m>\d\d)/(?P<d>\d\d)/(?P<y>\d{4})", "{m:02}/{d:02}/{y}"),
-    (r"(?P<d>\d+) (?P<m>[A-Za-z]+) (?P<y>\d{4})", "{d} {name} {y}"),
-    (r"(?P<m>[A-Za-z]+) (?P<d>\d+), (?P<y>\d{4})", "{name} {d}, {y}"),
-)
-
 # Takes a number, the size of its range and the name of its format, and gives another number of that range.
 Permutation = Callable[[int, int, str], int]
 
@@ -113,12 +146,11 @@ def _permuted_digits(digits: str, permute: Permutation, tweak: str) -> str:
 
 
 def _permuted_characters(value: str, permute: Permutation, tweak: str) -> str:
-    """Permute a value among those with digits, letters and other signs in the same places. Letters keep their case."""
-    alphabets = [
-        string.digits if sign.isdigit() else string.ascii_lowercase if sign.isalpha() else sign for sign in value
-    ]
+    """Permute a value among those with digits, ASCII letters and other signs in the same places. Case is kept."""
+    plain = [sign.lower() if sign.isascii() else sign for sign in value]
+    alphabets = [next((own for own in (string.digits, string.ascii_lowercase) if sign in own), sign) for sign in plain]
     number = 0
-    for sign, alphabet in zip(value.lower(), alphabets):
+    for sign, alphabet in zip(plain, alphabets):
         number = number * len(alphabet) + alphabet.index(sign)
     number = permute(number, math.prod(map(len, alphabets)), tweak)
     signs = []
@@ -135,11 +167,12 @@ def luhn_digit(digits: str) -> str:
 
 
 def _card(value: str, permute: Permutation) -> str | None:
-    """The first digit, which names the industry, stays."""
+    """The first digit, which names the industry, stays; after a 2 so does the next, since only 22 to 27 are cards."""
     digits = _digits(value)
-    if digits[0] not in "23456" or luhn_digit(digits[:-1]) != digits[-1]:
+    if luhn_digit(digits[:-1]) != digits[-1]:
         return None
-    number = digits[0] + _permuted_digits(digits[1:-1], permute, f"card {digits[0]}")
+    prefix = digits[: 2 if digits[0] == "2" else 1]
+    number = prefix + _permuted_digits(digits[len(prefix) : -1], permute, f"card {prefix}")
     return _with_digits(value, number + luhn_digit(number))
 
 
@@ -180,21 +213,24 @@ def _phone(value: str, permute: Permutation) -> str | None:
 
 
 def _ip(value: str, permute: Permutation) -> str | None:
-    octets = value.split(".")
-    if any(int(octet) > 255 or octet != str(int(octet)) for octet in octets):
+    """An IPv6 address stays among the global ones, and is written in its shortest form."""
+    try:
+        address = ipaddress.ip_address(value)
+    except ValueError:
         return None
-    return ".".join(map(str, permute(int.from_bytes(bytes(map(int, octets))), 1 << 32, "ip").to_bytes(4)))
+    network = ipaddress.ip_network("0.0.0.0/0" if address.version == 4 else "2000::/3")
+    return str(network[permute(int(address) - int(network[0]), network.num_addresses, "ip")])
 
 
 def _date(value: str, permute: Permutation) -> str | None:
     """With slashes the month comes first, unless the first number is over 12; such a date gets another of its sort."""
-    parts, layout = next((found, layout) for shape, layout in DATE_LAYOUTS if (found := re.fullmatch(shape, value)))
-    month = int(parts["m"]) if parts["m"].isdigit() else MONTHS.index(parts["m"]) + 1
-    day_of_month, least_day = int(parts["d"]), 1
-    if month > 12 and value[2] == "/":
-        month, day_of_month, least_day, layout = day_of_month, month, 13, "{d:02}/{m:02}/{y}"
+    parts = next(filter(None, (re.fullmatch(layout, value) for layout in DATE_LAYOUTS)))
+    is_day_first = parts.re.pattern == SLASHED_DATE and int(parts["m"]) > 12
+    d, m, least_day = ("m", "d", 13) if is_day_first else ("d", "m", 1)
+    is_named = parts[m].isalpha()
+    month = _ABBREVIATIONS.index(parts[m][:3]) + 1 if is_named else int(parts[m])
     try:
-        day = datetime.date(int(parts["y"]), month, day_of_month)
+        day = datetime.date(int(parts["y"]), month, int(parts[d]))
     except ValueError:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
@@ -202,7 +238,19 @@ def _date(value: str, permute: Permutation) -> str | None:
     while True:
         day = FIRST_DAY + datetime.timedelta(permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date"))
         if day.day >= least_day:
-            return layout.format(y=day.year, m=day.month, d=day.day, name=MONTHS[day.month - 1])
+            break
+
+    is_padded = parts[d][0] == "0" if is_named else len(parts[d] + parts[m]) == 4
+    width, names = 2 if is_padded else 1, MONTHS if parts[m] in MONTHS else _ABBREVIATIONS
+    written = {
+        "y": str(day.year),
+        m: names[day.month - 1] if is_named else str(day.month).zfill(width),
+        d: str(day.day).zfill(width),
+        "ordinal": {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}.get(day.day, "th"),
+    }
+    for name in sorted(filter(parts.group, parts.groupdict()), key=parts.start, reverse=True):
+        value = value[: parts.start(name)] + written[name] + value[parts.end(name) :]
+    return value
 
 
 def _email(value: str, permute: Permutation) -> str:
@@ -222,19 +270,22 @@ def _replace_values(text: str, permute: Permutation) -> tuple[str, Counter]:
         if found is None or found.start() > clue.start() + _REACH:
             searched = clue.start() + _REACH
             continue
-        searched = found.end()
+        # A candidate that fails validation may overlap one that passes.
+        searched = found.start() + 1
         if (pseudonym := _PSEUDONYM[found.lastgroup](found[0], permute)) is not None:
             parts += [text[copied : found.start()], pseudonym]
             counts[found.lastgroup] += 1
-            copied = found.end()
+            searched = copied = found.end()
     return "".join([*parts, text[copied:]]), counts
 
 
 def pseudonymise(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
     """Replace the personal data in ``text``, and add ``pii_counts``, a map from each kind found to its number.
 
-    The kinds are e-mail addresses, IBANs, card, social security and phone numbers, IPv4 addresses, and
-    dates from 1900 to 2099. What fails validation stays. With ``reverse`` the same key restores the texts.
+    The kinds are e-mail addresses, IBANs, card, social security and phone numbers, IP addresses, and
+    dates from 1900 to 2099. What fails validation stays. With ``reverse`` the same key restores the values,
+    in their old spelling as far as the pseudonym shows it: "May" does not say whether it is abbreviated,
+    nor "12/25" whether it is padded. A card inside a longer run of digit groups may not be found again.
     A null text stays null. Rows are treated alone and other columns are kept, but for an earlier ``pii_counts``.
     """
     if not key:

@@ -1,5 +1,6 @@
 """Quality verdicts, licences and pseudonyms. All people, numbers and keys here are made up for the tests."""
 
+import datetime
 import re
 from functools import partial
 
@@ -130,6 +131,43 @@ def test_pseudonyms_keep_format_validity_and_links_and_can_be_reversed(spark, od
     assert_rows(restored.select("doc_id", "text"), rows + untouched)
 
 
+def test_values_are_replaced_whatever_stands_next_to_them(spark):
+    cases = [
+        ("{} BIC GKCCBEBB", "BE68 5390 0754 7034"),
+        ("{} 2024", "BE68 5390 0754 7034"),
+        ("in 2024 {} was used", "4111 1111 1111 1111"),
+        ("order 5000 {}", "4111 1111 1111 1111"),
+        ("{} 12/27", "2223 0031 2200 3222"),
+        ("call {} now", "415 555 0100"),
+        ("{0}-{0}", "192.0.2.1"),
+        ("{0}-{0}", "01.02.2020"),
+        ("from {}: refused", "2001:db8::1"),
+        ("<{}>", "José.İz@bücher.example"),
+    ]
+    rows = list(enumerate(text for setting, value in cases for text in (value, setting.format(value))))
+    found = dict(tuples(pseudonyms.pseudonymise(documents_of(spark, rows), "made-up key").select("doc_id", "text")))
+    for no, (setting, value) in enumerate(cases):
+        assert found[2 * no][:6] != value[:6] and found[2 * no + 1] == setting.format(found[2 * no])
+
+
+def test_a_date_gets_one_pseudonym_in_all_its_spellings(spark):
+    def spellings(day):
+        d, m, y, name = day.day, day.month, day.year, pseudonyms.MONTHS[day.month - 1]
+        ordinal = "th" if 10 < d < 14 else {1: "st", 2: "nd", 3: "rd"}.get(d % 10, "th")
+        return (
+            f"{day}; {m}/{d}/{y}; {m:02}/{d:02}/{y}; {d}.{m}.{y}; {y}/{m}/{d}; {d} {name[:3]} {y}; {d:02} {name} {y}; "
+            f"{d:02}-{name[:3]}-{y}; {name[:3]} {d}, {y}; {name} {d}{ordinal} {y}; {d}{ordinal} of {name} {y}"
+        )
+
+    days = [datetime.date(1950 + no, 3, 1 + no % 9) for no in range(100)]
+    docs = documents_of(spark, list(enumerate(map(spellings, days))))
+    replaced = pseudonyms.pseudonymise(docs, "made-up key")
+    for no, text in tuples(replaced.select("doc_id", "text")):
+        assert text == spellings(datetime.date.fromisoformat(text[:10])) != spellings(days[no])
+    restored = pseudonyms.pseudonymise(replaced, "made-up key", reverse=True)
+    assert [text[:10] for _, text in sorted(tuples(restored.select("doc_id", "text")))] == list(map(str, days))
+
+
 def test_no_personal_value_of_the_corpus_is_left(spark, data_dir, corpus):
     personal = re.compile(r"[a-z]+\.\d\d@|\+1 \(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b4\d{15}")
     with settings(spark, {pseudonyms.KEY_SETTING: "made-up key"}):
