@@ -43,7 +43,7 @@ IMPLIED_ENDS = {
     "a": ({"a"}, CONTAINERS),
 }
 
-# ARIA roles, and words in class and id attributes, that mark what surrounds an article or the article itself.
+# ARIA roles, and words in class, id and itemprop attributes, that mark what surrounds an article or the article itself.
 BOILERPLATE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
@@ -64,6 +64,11 @@ ARTICLE_BONUS = 25
 SIBLING_SHARE = 0.2
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Names of boilerplate that are run together with another word, such as "cookiebar" or "mainmenu".
+_COMPOUND_BOILERPLATE = re.compile(
+    r"advert|breadcrumb|comment(?!a[rt][yio])|cookie|footer|newsletter|related|sidebar|sponsor"
+    r"|(left|main|page|reader|right|site|sub|top|user)(comments?|footer|menu|nav|sidebar)$"
+)
 _COMMENTS_HEADING = re.compile(r"(?i)(\d+ (replies|responses)|(\d+ |reader )?comments?|leave a (comment|reply))[\W\d]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -118,6 +123,7 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[str, _Element]] = []
         self.pending: list[str] = []
         self.holder, self.pending_links, self.after_break = None, 0, False
+        self.last_paragraph = -1
         # The base class raises an error on unknown marked sections and on absurdly long character numbers.
         self.feed(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!")))
         # A tag or comment that the page's end cuts off is not text.
@@ -132,6 +138,8 @@ class _Page(HTMLParser):
             opens_container = self.holder.tag in HEADINGS and container.first == len(self.blocks) > 0
             if opens_container and not container.bonus and _COMMENTS_HEADING.fullmatch(text):
                 container.suspect = self.holder.suspect = self.holder.parent.suspect = container
+            if len(text) >= LONG_PARAGRAPH and self.holder.tag not in HEADINGS and not self.depths.get("header"):
+                self.last_paragraph = len(self.blocks)
             self.blocks.append((text, self.holder))
             self.holder.chars += len(text)
             self.holder.link_chars += self.pending_links
@@ -173,7 +181,8 @@ class _Page(HTMLParser):
         words, hidden, role = set(), False, attributes.get("role")
         if attributes and tag not in ("html", "body"):
             # The id of a heading is made from its text, and says nothing about its role.
-            for name in [*element.classes.split(), "" if tag in HEADINGS else attributes.get("id") or ""]:
+            own_id = None if tag in HEADINGS else attributes.get("id")
+            for name in filter(None, [*element.classes.split(), own_id, attributes.get("itemprop")]):
                 own = [word.lower() for word in _NAME_WORD.findall(name)]
                 words.update(own if DESCRIBING_WORDS.isdisjoint(own) else ())
             hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or role in BOILERPLATE_ROLES
@@ -183,8 +192,11 @@ class _Page(HTMLParser):
         element.in_article = parent.in_article or is_article or not ARTICLE_WORDS.isdisjoint(words)
         is_header = tag == "header" or "header" in words
         in_code = bool(self.depths.get("pre") or self.depths.get("code"))
-        is_named_boilerplate = not (in_code or BOILERPLATE_WORDS.isdisjoint(words))
-        is_suspect = is_named_boilerplate or tag == "form" or (is_header and not element.in_article)
+        is_named = not in_code and any(word in BOILERPLATE_WORDS or _COMPOUND_BOILERPLATE.match(word) for word in words)
+        # An article inside one that has paragraphs of its own is a comment on it, or a teaser.
+        outer = self._innermost({"article"}) if tag == "article" else 0
+        is_appended = outer > 0 and self.open[outer].first <= self.last_paragraph
+        is_suspect = is_named or is_appended or tag == "form" or (is_header and not element.in_article)
         element.left_out = parent.left_out or hidden or tag in NEVER_CONTENT or (is_suspect and tag not in CONTAINERS)
         element.suspect = element if is_suspect else parent.suspect
         element.container = element if tag in CONTAINERS else parent.container

@@ -107,10 +107,20 @@ def test_a_package_that_cannot_be_range_read_is_named(spark, tmp_path):
     (f"<div class=entry><div class=top><h1>Title</h1></div><div><p>{ONE}</div><div><p>{TWO}</div>"
      "<table><tr><td>a<td>b</table><p>end</div>",
      ["Title", ONE, TWO, "a", "b", "end"]),
+    (f"<article><h1>Title</h1><p>{ONE}<section>{f'<article><p>{CHAT}<p>{CHAT}</article>' * 2}</section></article>",
+     ["Title", ONE]),
+    (f"<article><h1>Title</h1><article><p>{ONE}<p>{TWO}</article></article>", ["Title", ONE, TWO]),
+    (f"<div id=main><p>{ONE}<div class=commentary>{TWO}</div><p>{THREE}<div class=cookiebar>{CHAT}</div>"
+     f"<div class=relatedposts>{CHAT}</div><div id=commentarea><p>{CHAT}</div><div id=sitefooter>{CHAT}</div></div>",
+     [ONE, TWO, THREE]),
+    (f"<div itemprop=articleBody><p>{ONE}</div><div><div itemprop=comment>{f'<p>{CHAT}' * 9}</div></div>", [ONE]),
     ("just text", ["just text"]),
     (f"<nav>{LINKS}</nav><div class=cookieNotice>{CHAT}&#{'9' * 5000};</div><![broken", []),
     ("<div>" * 20_000 + f"<p>{ONE}" * 2_000, [ONE] * 2_000),
-], ids="siblings comments table wrapper sections markup unnamed heading parts bare nothing huge".split())
+], ids=(
+    "siblings comments table wrapper sections markup unnamed heading parts appended nested compound microdata "
+    "bare nothing huge"
+).split())
 def test_the_article_is_kept_and_what_surrounds_it_is_not(page, lines):
     assert main_text.article_text(page) == "\n".join(lines)
 
