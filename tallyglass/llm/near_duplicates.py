@@ -6,7 +6,7 @@
    stored: a row of the token-group matrix (Li, Yu and Koudas, 2021).
 4. A set's overlap with a group's union bounds its overlap with every member. Only the groups whose
    bound reaches the threshold are opened, and their members compared exactly.
-5. The links are closed into components.
+5. ``jaccard_join`` returns the links, and ``near_duplicate_components`` closes them into components.
 
 No step is approximate, apart from representing a shingle by a 64-bit hash. How well the groups are
 chosen changes the work and never the result.
@@ -196,13 +196,14 @@ def _is_link(overlap: Column, size: Column, other_size: Column, percent: int) ->
     return (100 + percent) * overlap.cast("bigint") >= percent * (size + other_size)
 
 
-def _partition(sets: DataFrame, percent: int, group_sets: int) -> DataFrame:
+def _partition(sets: DataFrame, percent: int, group_sets: int, settle: bool) -> DataFrame:
     """Give every set its ``group`` and its ``part`` of that group's ``parts``; a part has about ``group_sets`` at most.
 
     A set follows the most central set that shares a signature shingle with it, its pivot, and a pivot's
     followers are a group. Where they are too many for one, those that link with the pivot have its id in
     ``settled_by``. They are connected already and need never be compared with each other, which keeps
     a huge family of near copies linear. They form one group for each size, and the rest form small groups.
+    Without ``settle`` all of them form small groups, so that every link is found.
     """
     marks = sets.select("set_id", F.explode("signature").alias("mark"), F.struct("centrality", "set_id").alias("bid"))
     best = marks.groupBy("mark").agg(F.max("bid").alias("best")).checkpoint()
@@ -222,7 +223,7 @@ def _partition(sets: DataFrame, percent: int, group_sets: int) -> DataFrame:
     shelved = (
         sets.select("set_id", "doc_id", "size", "shared")
         .join(followers.join(large.hint("merge"), "pivot", "left").hint("shuffle_hash"), "set_id")
-        .withColumn("settled_by", F.when(centre.isNotNull() & is_settled, centre["doc_id"]))
+        .withColumn("settled_by", F.when(F.lit(settle) & centre.isNotNull() & is_settled, centre["doc_id"]))
         .withColumn("shelf", F.struct("pivot", F.when(centre.isNotNull(), F.col("size")).alias("size"), "settled_by"))
         .drop("pivot", "centre")
         .checkpoint()
@@ -250,7 +251,7 @@ def _partition(sets: DataFrame, percent: int, group_sets: int) -> DataFrame:
 
 
 def _search_matrix(sets: DataFrame, percent: int) -> DataFrame:
-    """The links between partitioned sets, as ``doc_id`` and ``other_id``. A set looks for those no larger than it."""
+    """A row for each set and ``group`` that it opens, with its ``partners`` there: linked sets no larger than it."""
     size, n_shared = F.col("size"), F.size("shared")
     # The smaller set of a link shares at least as much as two sets of its own size must.
     members = sets.where(_is_link(n_shared, size, size, percent))
@@ -288,18 +289,13 @@ def _search_matrix(sets: DataFrame, percent: int) -> DataFrame:
         overlap = F.size(F.array_intersect("shared", member["shared"]))
         return is_smaller & _is_link(overlap, size, member["size"], percent)
 
-    partners = F.filter("members", links_with)["doc_id"]
-    found = (
+    return (
         sets.select("set_id", "doc_id", "size", "shared")
         .join(visits.hint("shuffle_hash"), "set_id")
         .join(matrix.hint("merge"), ["group", "part"])
         .where(_is_link(F.size(F.array_intersect("shared", "union")), size, least_size, percent))
-        # One link with a settled group says as much as all of them.
-        .withColumn("partners", F.when(F.col("group.settled_by").isNull(), partners).otherwise(F.slice(partners, 1, 1)))
-        .select("doc_id", F.explode_outer("partners").alias("other_id"))
+        .select("doc_id", "size", "shared", "group", F.filter("members", links_with).alias("partners"))
     )
-    with_pivots = sets.select("doc_id", F.col("settled_by").alias("other_id"))
-    return found.unionByName(with_pivots).where(F.col("doc_id") != F.col("other_id"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -333,17 +329,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.drop("moved")
 
 
-def near_duplicate_components(
-    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, group_sets: int = GROUP_SETS
-) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that links lead to.
-
-    Words are parted by ASCII white space, with A to Z in lower case. A document's set has its distinct runs
-    of ``width`` words, or all its words as one if they are fewer. Two documents link when their sets have
-    a Jaccard similarity of at least ``percent`` hundredths. A null or wordless text links with nothing.
-    A row without an id takes no part and has a null component; rows with words that share an id share
-    their component. Other columns are ignored.
-    """
+def _distinct_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row with its set's ``digest``, the ``node`` that stands for each digest, and the ranked sets to search."""
     ensure_checkpoint_dir(docs.sparkSession)
     prefer_small_batches(docs.sparkSession)
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")))
@@ -354,12 +341,13 @@ def near_duplicate_components(
             columns = {"doc_id": doc_ids, "n_shingles": sizes, "digest": digests, "holder": _holders(digests)}
             yield pa.record_batch(columns)
 
-    described = texts.mapInArrow(
-        describe, "doc_id bigint, n_shingles bigint, digest binary, holder bigint"
-    ).checkpoint()
-    takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    described = (
+        texts.mapInArrow(describe, "doc_id bigint, n_shingles bigint, digest binary, holder bigint")
+        .checkpoint()
+        .withColumn("takes_part", F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    )
     distinct_sets = (
-        described.where(takes_part)
+        described.where(F.col("takes_part"))
         .groupBy("digest", "holder", "n_shingles")
         .agg(F.min("doc_id").alias("node"))
         .checkpoint()
@@ -375,12 +363,63 @@ def near_duplicate_components(
         .select(F.col("node").alias("doc_id"))
     )
     sets = _ranked_sets(texts.join(checked_ids(open_ids), "doc_id", "left_semi"), width, percent)
-    roots = connected_components(_search_matrix(_partition(sets, percent, group_sets), percent))
+    return described, distinct_sets, sets
 
-    components = distinct_sets.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
-    return described.join(components, "digest", "left").select(
-        "doc_id", "n_shingles", F.when(takes_part, F.col("root")).otherwise(F.col("doc_id")).alias("component_id")
+
+def jaccard_join(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, group_sets: int = GROUP_SETS
+) -> tuple[DataFrame, DataFrame]:
+    """The whole join, as the membership of classes of copies and the links between those classes.
+
+    The first table has ``doc_id`` and ``representative`` for every row: the smallest id with the same set.
+    The second has ``doc_id``, a greater ``other_id`` and ``similarity`` for every two representatives that
+    link. A family of n near copies has up to n * (n - 1) / 2 links, so to deduplicate use
+    ``near_duplicate_components``, which also defines sets and links. A row without an id or without words
+    stands for itself and has no links. Rows that share an id share their links, and the strongest counts.
+    """
+    described, distinct_sets, sets = _distinct_sets(docs, width, percent)
+    representative = F.when(F.col("takes_part"), F.col("node")).otherwise(F.col("doc_id")).alias("representative")
+    members = described.join(distinct_sets.select("digest", "node"), "digest", "left").select("doc_id", representative)
+
+    ends = ("doc_id", "partner.doc_id")
+    overlap = F.size(F.array_intersect("shared", "partner.shared"))
+    links = (
+        _search_matrix(_partition(sets, percent, group_sets, settle=False), percent)
+        .withColumn("partner", F.explode_outer("partners"))
+        .where(F.col("doc_id") != F.col("partner.doc_id"))
+        .groupBy(F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other_id"))
+        .agg(F.max(overlap / (F.col("size") + F.col("partner.size") - overlap)).alias("similarity"))
     )
+    return members, links
+
+
+def near_duplicate_components(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, group_sets: int = GROUP_SETS
+) -> DataFrame:
+    """For every row: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that links lead to.
+
+    Words are parted by ASCII white space, with A to Z in lower case. A document's set has its distinct runs
+    of ``width`` words, or all its words as one if they are fewer. Two documents link when their sets have
+    a Jaccard similarity of at least ``percent`` hundredths. A null or wordless text links with nothing.
+    A row without an id takes no part and has a null component; rows with words that share an id share
+    their component. Other columns are ignored.
+    """
+    described, distinct_sets, sets = _distinct_sets(docs, width, percent)
+    grouped = _partition(sets, percent, group_sets, settle=True)
+    # One link with a settled group says as much as all of them.
+    ids = F.col("partners.doc_id")
+    needed = F.when(F.col("group.settled_by").isNull(), ids).otherwise(F.slice(ids, 1, 1))
+    links = (
+        _search_matrix(grouped, percent)
+        .select("doc_id", F.explode_outer(needed).alias("other_id"))
+        .unionByName(grouped.select("doc_id", F.col("settled_by").alias("other_id")))
+        .where(F.col("doc_id") != F.col("other_id"))
+    )
+
+    roots = connected_components(links)
+    components = distinct_sets.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
+    component_id = F.when(F.col("takes_part"), F.col("root")).otherwise(F.col("doc_id")).alias("component_id")
+    return described.join(components, "digest", "left").select("doc_id", "n_shingles", component_id)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

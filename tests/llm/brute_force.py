@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 
 def ascii_lower(text: str | None) -> str:
@@ -24,6 +25,26 @@ def base_statistics(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def shingles(text: str | None, width: int) -> frozenset:
+    words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
+    return frozenset(runs_of(words, min(width, len(words))) if words else ())
+
+
+def jaccard_join(docs: list[tuple], width: int = 5, percent: int = 75) -> tuple[list[tuple], list[tuple]]:
+    """Each row's representative, and the links from a comparison of every two different sets."""
+    first = {}
+    for doc_id, text in docs:
+        if doc_id is not None and (own := shingles(text, width)):
+            first[own] = min(doc_id, first.get(own, doc_id))
+    members = [(no, None if no is None else first.get(shingles(text, width), no)) for no, text in docs]
+    links = [
+        (*sorted((first[one], first[other])), len(one & other) / len(one | other))
+        for one, other in combinations(first, 2)
+        if 100 * len(one & other) >= percent * len(one | other)
+    ]
+    return members, links
+
+
 def components(docs: list[tuple], width: int = 5, percent: int = 75) -> list[tuple]:
     """``doc_id, n_shingles, component_id``, from every pair of documents that has a shingle in common."""
     sets, holders, root = [], defaultdict(list), {doc_id: doc_id for doc_id, _ in docs}
@@ -34,8 +55,7 @@ def components(docs: list[tuple], width: int = 5, percent: int = 75) -> list[tup
         return node
 
     for row, (doc_id, text) in enumerate(docs):
-        words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
-        sets.append(set(runs_of(words, min(width, len(words)))) if words else set())
+        sets.append(shingles(text, width))
         if doc_id is None:
             continue
         for other, overlap in Counter(other for shingle in sets[row] for other in holders[shingle]).items():

@@ -52,6 +52,15 @@ def test_components_of_families_chains_threshold_cases_and_odd_rows(spark, odd_r
     assert_rows(found, brute_force.components(rows, width, percent))
 
 
+def test_the_join_loses_no_link_between_different_texts(spark, odd_rows):
+    rows = odd_rows + families(100, 20) + [(6000 + size, prose(51, size + 4)) for size in (12, 9, 6)]
+    members, links = near_duplicates.jaccard_join(documents_of(spark, rows), group_sets=8)
+    expected_members, expected_links = brute_force.jaccard_join(rows)
+    assert len(expected_links) > len(rows) and (6009, 6012, 0.75) in expected_links
+    assert_rows(members, expected_members)
+    assert_rows(links, expected_links)
+
+
 @pytest.mark.parametrize("depth", [1, 9, 40, 700])
 @pytest.mark.parametrize("letters", [1, 2, 256])
 def test_suffixes_are_sorted_and_their_common_prefixes_measured(depth, letters):
@@ -114,6 +123,8 @@ def test_every_shared_window_is_found_whatever_its_length_and_place(spark, odd_r
 def test_empty_tables(spark):
     nothing = documents_of(spark, [])
     assert_rows(near_duplicates.near_duplicate_components(nothing), [])
+    for result in near_duplicates.jaccard_join(nothing):
+        assert_rows(result, [])
     assert_rows(repeated_spans.remove_repeated_spans(nothing), [])
     assert_rows(contamination.measure_contamination(nothing, table(spark, ITEMS, [(1, "a")])), [])
     found = contamination.measure_contamination(documents_of(spark, [(1, "a")]), table(spark, ITEMS, []))
