@@ -15,6 +15,7 @@ A large package is so read by many tasks, and a filter on the index saves readin
 import gzip
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zipfile
@@ -55,6 +56,7 @@ LEAST_REVISIT_BYTES = 1000
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 
 _READ_BYTES = 1 << 20
+_CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
 _RECORDS_SCHEMA = pa.schema({
     "page_id": pa.int64(),
     "url": pa.string(),
@@ -62,6 +64,9 @@ _RECORDS_SCHEMA = pa.schema({
     "record_type": pa.string(),
     "refers_to_record": pa.string(),
     "stated_digest": pa.string(),
+    "http_status": pa.int32(),
+    "content_type": pa.string(),
+    "content_encoding": pa.string(),
     "payload": pa.binary(),
 })
 
@@ -326,16 +331,33 @@ def _locate(entry: dict, archives: dict[str, dict], package: str) -> dict:
     return {"package": package, "url": entry.get("url") or "", "start": archive["start"] + offset, "length": length}
 
 
+def _parse_message(data: bytes) -> tuple[str, dict[str, str], bytes]:
+    """The first line of a WARC record or HTTP message, its fields by lower-case name, and what follows them."""
+    head, *rest = re.split(rb"\r?\n\r?\n", data, maxsplit=1)
+    first, *lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).split("\n")
+    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    return first, fields, b"".join(rest)
+
+
+def _unchunked(body: bytes) -> bytes:
+    """A chunked HTTP body as far as it was captured. Some crawlers join the chunks but keep the field; that stays."""
+    chunks, at = [], 0
+    while (head := _CHUNK_HEAD.match(body, at)) and (size := int(head[1], 16)):
+        at = head.end() + size
+        chunks.append(body[head.end() : at])
+    return b"".join(chunks) if chunks or head else body
+
+
 def _parse_record(data: bytes) -> dict:
     if data.startswith(b"\x1f\x8b"):
         data = zlib.decompress(data, zlib.MAX_WBITS | 16)
-    head, _, rest = data.partition(b"\r\n\r\n")
-    version, *lines = head.decode(errors="replace").split("\r\n")
-    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    version, fields, rest = _parse_message(data)
     if not version.startswith("WARC/") or len(rest) < int(fields["content-length"]):
         raise ValueError("an index entry does not point to a whole WARC record")
-    block = rest[: int(fields["content-length"])]
-    is_http = fields.get("content-type", "").startswith("application/http")
+    status_line, http_fields, body = "", {}, rest[: int(fields["content-length"])]
+    if fields.get("content-type", "").startswith("application/http"):
+        status_line, http_fields, body = _parse_message(body)
+    status = re.match(r"HTTP/\S+ +([0-9]{3})", status_line)
     page_id = fields.get("warc-page-id", "")
     return {
         "page_id": int(page_id) if page_id.removeprefix("-").isdecimal() else None,
@@ -344,7 +366,10 @@ def _parse_record(data: bytes) -> dict:
         "record_type": fields.get("warc-type"),
         "refers_to_record": fields.get("warc-refers-to"),
         "stated_digest": fields.get("warc-payload-digest"),
-        "payload": block.partition(b"\r\n\r\n")[2] if is_http else block,
+        "http_status": int(status[1]) if status else None,
+        "content_type": (http_fields if status_line else fields).get("content-type"),
+        "content_encoding": http_fields.get("content-encoding"),
+        "payload": _unchunked(body) if "chunked" in http_fields.get("transfer-encoding", "").lower() else body,
     }
 
 
@@ -352,7 +377,8 @@ def read_records(index: DataFrame, run_bytes: int = 4 << 20) -> DataFrame:
     """Fetch the records that rows of ``record_index`` name; filter those first to read only some.
 
     The columns are ``page_id``, ``url``, ``record_id``, ``record_type``, ``refers_to_record``,
-    ``stated_digest`` and ``payload``, which is empty for a revisit. Records that begin in the same
+    ``stated_digest``, ``http_status``, ``content_type``, ``content_encoding`` and ``payload``. A payload has
+    its HTTP chunks joined but keeps its content encoding, and is empty for a revisit. Records that begin in the same
     ``run_bytes`` of a package are fetched with one range read. A damaged record is an error.
     """
 
@@ -373,7 +399,7 @@ def read_records(index: DataFrame, run_bytes: int = 4 << 20) -> DataFrame:
         .mapInArrow(
             fetch,
             "page_id bigint, url string, record_id string, record_type string, refers_to_record string, "
-            "stated_digest string, payload binary",
+            "stated_digest string, http_status int, content_type string, content_encoding string, payload binary",
         )
     )
 

@@ -76,6 +76,26 @@ def test_zip64_directories_and_compressed_or_split_indexes_are_read(spark, tmp_p
     assert_rows(records.select("payload"), [(b"x" * no,) for no in range(20) if no != 7] * 6)
 
 
+def test_responses_are_read_as_servers_send_them(spark, tmp_path):
+    chunked = "HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
+    responses = {
+        f"{chunked}3;x=y\r\n<p>\r\nA\r\n\r\n\r\n456789\r\n0\r\n\r\n": (200, None, None, b"<p>\r\n\r\n456789"),
+        f"{chunked}0\r\n\r\n": (200, None, None, b""),
+        f"{chunked}ff\r\ncut off": (200, None, None, b"cut off"),
+        f"{chunked}<p>joined by the crawler": (200, None, None, b"<p>joined by the crawler"),
+        "HTTP/1.0 404\ncontent-type: text/html;\n\tcharset=x\n\ngone": (404, "text/html; charset=x", None, b"gone"),
+        "HTTP/2 304\r\nContent-Encoding: br\r\n": (304, None, "br", b""),
+    }
+    with zipfile.ZipFile(tmp_path / "crawl.wacz", "w") as package:
+        for no, block in enumerate(responses):
+            record = f"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+            place = {"filename": f"{no}.warc", "offset": 0, "length": len(record)}
+            package.writestr(f"archive/{no}.warc", record)
+            package.writestr(f"indexes/{no}.cdxj", f"key 2020 {json.dumps(place)}")
+    records = web_archives.read_records(web_archives.record_index(web_archives.find_packages(spark, str(tmp_path))))
+    assert_rows(records.select("http_status", "content_type", "content_encoding", "payload"), responses.values())
+
+
 def test_a_package_that_cannot_be_range_read_is_named(spark, tmp_path):
     foreign_package(tmp_path / "deflated.wacz", "indexes/index.cdxj", zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
     # Deliberately cut off.
