@@ -277,10 +277,11 @@ def document_search_feedback(
     for refinement in range(refinements):
         best = best_documents(postings, vocabulary, words).select("item_id", "doc_id")
         best.write.parquet(f"{index}/best_{refinement}")
+        best = spark.read.schema(best.schema).parquet(f"{index}/best_{refinement}")
+        salt, every_salt = hot_key_salts(best, ["doc_id"])
         added = (
-            spark.read.schema(best.schema)
-            .parquet(f"{index}/best_{refinement}")
-            .join(postings, "doc_id")
+            best.withColumn("salt", salt)
+            .join(postings.withColumn("salt", every_salt), ["doc_id", "salt"])
             .groupBy("item_id", "word")
             .agg(F.sum("share").alias("share"))
             .join(words, ["item_id", "word"], "left_anti")
@@ -343,20 +344,28 @@ def answer_questions(spark: SparkSession, questions: DataFrame, index: str, resu
     postings, vocabulary = spark.read.parquet(f"{index}/postings"), spark.read.parquet(f"{index}/vocabulary")
     words = question_words(questions)
 
-    answers = (
+    answered = (
         best_documents(postings, vocabulary, words)
         .where(F.col("has_all_words"))
         .groupBy("item_id")
         .agg(F.min_by("doc_id", "place").alias("doc_id"))
-        .join(postings.select("doc_id", "source").distinct(), "doc_id")
+        .checkpoint()
     )
+    salt, every_salt = hot_key_salts(answered, ["doc_id"])
+    sources = postings.select("doc_id", "source").distinct()
+    answers = answered.withColumn("salt", salt).join(sources.withColumn("salt", every_salt), ["doc_id", "salt"])
+
     # A source's total over its documents' scores needs only its total share of each word.
-    datasets = (
+    source_shares = (
         postings.where(F.col("source").isNotNull())
-        .join(words.select("word").distinct(), "word")
         .groupBy("word", "source")
         .agg(F.sum("share").alias("share"))
-        .join(words.join(vocabulary.where(F.col("idf") > 0), "word"), "word")
+        .join(vocabulary.where(F.col("idf") > 0), "word")
+    )
+    salt, every_salt = hot_key_salts(words, ["word"])
+    datasets = (
+        words.withColumn("salt", salt)
+        .join(source_shares.withColumn("salt", every_salt), ["word", "salt"])
         .groupBy("item_id", "source")
         .agg(F.round(F.sum(F.col("share") * F.col("idf")), SCORE_DECIMALS).alias("score"))
         .groupBy("item_id")
