@@ -21,13 +21,15 @@ from pyspark.sql import types as T
 from tallyglass.functions.text import quoted
 from tallyglass.operators.json_files import INVALID, UNSUPPORTED_ROOT, describe_files
 from tallyglass.operators.profiles import DATASET_IDS, onboard_dataset
-from tallyglass.plans.skew import running_totals
+from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, running_totals
 from tallyglass.sources.schemas import DIMENSIONS
 from tallyglass.sources.storage import ensure_checkpoint_dir, find_paths, folder_name, new_folder
 
 AMOUNT_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 # A task gathers this many rows before it counts their pairs of values.
 ROWS_PER_COUNT = 250_000
+# In a broadcast, this many bare ids take the room of one row of a narrow table.
+IDS_PER_ROW = 30
 
 # The outcome that the hypotheses of each standard dataset are about.
 OUTCOMES = {"risk_customers": "churned", "card_auths": "is_fraud"}
@@ -120,6 +122,20 @@ def verification_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def without_copies(auths: DataFrame) -> DataFrame:
+    """One row for each ``auth_id`` of a wide table, without shuffling the rows that came only once.
+
+    The repeated ids are found from that column alone. If they are too many to broadcast, all rows are shuffled.
+    """
+    spark = auths.sparkSession
+    ensure_checkpoint_dir(spark)
+    repeated = auths.groupBy("auth_id").count().where(F.col("count") > 1).select("auth_id").checkpoint()
+    if repeated.count() > IDS_PER_ROW * int(spark.conf.get(BROADCAST_SETTING, BROADCAST_ROWS)):
+        return auths.distinct()
+    copies = auths.join(F.broadcast(repeated), "auth_id", "left_semi")
+    return auths.join(F.broadcast(repeated), "auth_id", "left_anti").unionByName(copies.distinct())
+
+
 def count_value_pairs(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per pair of text columns and combination of their values, nulls included: ``auths``, and how many ``approved``.
 
@@ -184,7 +200,7 @@ def approval_rates(spark: SparkSession, data_dir: str, *, dimensions: Sequence[s
         spark.read.parquet(f"{data_dir}/card_auths.parquet")
         .where(F.col("approval_status").isNotNull())
         .select("auth_id", *dimensions, (F.col("approval_status") == "approved").alias("approved"))
-        .distinct()
+        .transform(without_copies)
         # Paired with this constant column, a dimension gives its own totals.
         .withColumn("all", F.lit(None).cast("string"))
     )
@@ -199,7 +215,7 @@ def dimension_associations(
     spark: SparkSession, data_dir: str, *, columns: Sequence[str] = (*DIMENSIONS, "approval_status")
 ) -> DataFrame:
     """Measure how strongly every two categorical columns go together, by chi-square and Cramer's V. Null is a value."""
-    auths = spark.read.parquet(f"{data_dir}/card_auths.parquet").select("auth_id", *columns).distinct()
+    auths = without_copies(spark.read.parquet(f"{data_dir}/card_auths.parquet").select("auth_id", *columns))
     cells = count_value_pairs(auths.withColumn("approved", F.lit(False)), list(combinations(sorted(columns), 2)))
 
     pair = ["column_a", "column_b"]
@@ -340,7 +356,7 @@ def top_findings(
     slices = (
         auths.where(F.col("approval_status").isNotNull())
         .select("auth_id", *DIMENSIONS, (F.col("approval_status") == "approved").alias("approved"))
-        .distinct()
+        .transform(without_copies)
         .unpivot("approved", list(DIMENSIONS), "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("row_count"), F.count_if("approved").alias("approved"))

@@ -209,9 +209,15 @@ def memory_retrieve(spark: SparkSession, data_dir: str, *, k: int = TOP_K, min_s
     """Recall for every question the closest memories of its session that reach the minimum score."""
     requests = spark.read.parquet(f"{data_dir}/chat_requests.parquet")
     memories = spark.read.parquet(f"{data_dir}/memories.parquet")
+
+    ensure_checkpoint_dir(spark)
+    recalled = recall(requests, memories, k, min_score).checkpoint()
+    # A question that is asked over and over recalls the same memories every time.
+    salt, every_salt = hot_key_salts(recalled, ["memory_id"])
+    messages = memories.select(F.col("id").alias("memory_id"), "message")
     return (
-        recall(requests, memories, k, min_score)
-        .join(memories.select(F.col("id").alias("memory_id"), "message"), "memory_id")
+        recalled.withColumn("salt", salt)
+        .join(messages.withColumn("salt", every_salt), ["memory_id", "salt"])
         .select("request_id", "place", "memory_id", "message", "distance")
     )
 
@@ -260,22 +266,15 @@ def chat_context(spark: SparkSession, data_dir: str, *, template: str = CONTEXT_
 
     Event times may disagree with the log's order, so requests and events are swept together by
     time while the five greatest ids so far are kept. A request is never paired with all of its
-    session's events, and a very long session is swept in blocks.
+    session's events, and a very long session is swept in blocks. Only ids are swept and searched;
+    the texts of both memories are then fetched in one join.
     """
+    ensure_checkpoint_dir(spark)
     requests = spark.read.parquet(f"{data_dir}/chat_requests.parquet").where(F.col("session_id") != "")
     memories = spark.read.parquet(f"{data_dir}/memories.parquet")
     episodes = spark.read.parquet(f"{data_dir}/episodes.parquet").where(F.col("ts").isNotNull())
 
-    recalled = (
-        recall(requests, memories, TOP_K, MIN_SCORE, only_earlier=True)
-        .join(memories.select(F.col("id").alias("memory_id"), "message"), "memory_id")
-        .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "message"))).alias("nearest"))
-        .select("request_id", F.array_join("nearest.message", "\n").alias("recalled"))
-    )
-
-    line = F.concat("role", F.lit(": "), F.coalesce("message", F.lit(NOTHING))).alias("line")
-    events = episodes.select("session_id", "ts", "episode_id", F.struct("episode_id", line).alias("event"))
+    events = episodes.select("session_id", "ts", "episode_id", F.col("episode_id").alias("event"))
     questions = requests.select("session_id", "ts", "request_id")
     # A request has no episode_id, which puts it ahead of the events of the same instant.
     order = ["ts", "episode_id", "request_id"]
@@ -302,19 +301,35 @@ def chat_context(spark: SparkSession, data_dir: str, *, template: str = CONTEXT_
         handed_on = F.when(F.col("event").isNotNull() & F.col(maximum).isNotNull(), F.least("event", maximum))
         timeline = timeline.withColumn(maximum, F.max("event").over(earlier_rows)).withColumn("event", handed_on)
     seen = F.concat(F.array(*maxima), F.coalesce("before_block", F.array()))
-    newest = F.slice(F.sort_array(seen, asc=False), 1, RECENT_EVENTS)
+    newest = F.slice(F.sort_array(F.array_compact(seen), asc=False), 1, RECENT_EVENTS)
 
-    with_memories = F.replace(F.lit(template), F.lit(MEMORY_SLOT), "semantic_block")
-    return (
+    semantic, episodic = F.lit("semantic").alias("kind"), F.lit("episodic").alias("kind")
+    recalled = recall(requests, memories, TOP_K, MIN_SCORE, only_earlier=True)
+    wanted = (
         timeline.where(F.col("request_id").isNotNull())
         .join(F.broadcast(carried), ["session_id", "block"], "left")
-        .select("request_id", F.array_join(F.reverse(newest)["line"], "\n").alias("trace"))
-        .join(recalled, "request_id", "left")
-        .select(
-            "request_id",
-            F.when(F.col("recalled") != "", F.col("recalled")).otherwise(NOTHING).alias("semantic_block"),
-            F.when(F.col("trace") != "", F.col("trace")).otherwise(NOTHING).alias("episodic_trace"),
-        )
+        .select("request_id", episodic, F.explode_outer(newest).alias("id"))
+        .withColumn("place", F.col("id"))
+        .unionByName(recalled.select("request_id", semantic, F.col("memory_id").alias("id"), "place"))
+        .checkpoint()
+    )
+    event_line = F.concat("role", F.lit(": "), F.coalesce("message", F.lit(NOTHING)))
+    lines = memories.select(semantic, "id", F.col("message").alias("line")).unionByName(
+        episodes.select(episodic, F.col("episode_id").alias("id"), event_line.alias("line"))
+    )
+    salt, every_salt = hot_key_salts(wanted, ["kind", "id"])
+
+    def section(kind: str) -> Column:
+        text = F.array_join(F.filter("lines", lambda line: line["kind"] == kind)["line"], "\n")
+        return F.when(text != "", text).otherwise(NOTHING)
+
+    with_memories = F.replace(F.lit(template), F.lit(MEMORY_SLOT), "semantic_block")
+    return (
+        wanted.withColumn("salt", salt)
+        .join(lines.withColumn("salt", every_salt), ["kind", "id", "salt"], "left")
+        .groupBy("request_id")
+        .agg(F.sort_array(F.collect_list(F.struct("kind", "place", "line"))).alias("lines"))
+        .select("request_id", section("semantic").alias("semantic_block"), section("episodic").alias("episodic_trace"))
         .withColumn("context", F.replace(with_memories, F.lit(TRACE_SLOT), "episodic_trace"))
     )
 

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyglass.operators.conversations import chat_sessions, episode_last_n
-from tallyglass.operators.insights import amount_quantiles, count_value_pairs
+from tallyglass.operators.conversations import NOTHING, chat_sessions, episode_last_n
+from tallyglass.operators.insights import amount_quantiles, count_value_pairs, without_copies
+from tallyglass.operators.memory import chat_context, memory_retrieve
 from tallyglass.plans.skew import block_number, find_hot_keys, hot_key_salts, running_totals
+from tallyglass.sources.schemas import MEMORIES
 from tests.support import assert_rows, at, data_folder, plan_of, settings, table
 
 
@@ -116,6 +118,30 @@ def test_value_pairs_are_counted_for_few_and_many_values(skewed, rows):
     assert_rows(count_value_pairs(texts.coalesce(1), [("key", "value"), ("position", "id")]), expected)
 
 
+def test_copies_go_whether_or_not_their_ids_can_be_broadcast(skewed, rows, either_plan):
+    auths = skewed.withColumnRenamed("id", "auth_id")
+    delivered = auths.union(auths.where(F.col("auth_id") < 400)).union(auths.where(F.col("auth_id") < 9))
+    assert_rows(without_copies(delivered).select(*auths.columns), rows)
+
+
+def test_a_memory_and_an_event_that_every_question_recalls_are_spread_over_tasks(spark, tmp_path, tiny_tasks):
+    vector = [1.0] + [0.0] * 63
+    requests = [(no, "s", at(days=1), vector) for no in range(60)] + [(60, "new", at(days=1), None)]
+    folder = data_folder(
+        tmp_path,
+        chat_requests=("request_id bigint, session_id string, ts timestamp_ntz, embedding array<float>", requests),
+        memories=(MEMORIES, [{"id": 1, "session_id": "s", "message": "fact", "embedding": vector, "ts": at()}]),
+        episodes=(
+            "episode_id bigint, session_id string, ts timestamp_ntz, role string, message string",
+            [(1, "s", at(), "user", "event")],
+        ),
+    )
+    retrieved, contexts = memory_retrieve(spark, folder), chat_context(spark, folder).drop("context")
+    assert "salt" in plan_of(retrieved) and "salt" in plan_of(contexts)
+    assert_rows(retrieved, [(no, 1, 1, "fact", 0.0) for no in range(60)])
+    assert_rows(contexts, [*((no, "fact", "user: event") for no in range(60)), (60, NOTHING, NOTHING)])
+
+
 def test_the_last_events_are_limited_before_the_shuffle(spark, small_data_dir):
     *_, after, before = plan_of(episode_last_n(spark, small_data_dir)).split("Exchange hashpartitioning")
     assert "WindowGroupLimit" in before and "WindowGroupLimit" in after
