@@ -1,9 +1,11 @@
 """Remove every long passage that occurs more than once in a corpus, with suffix arrays.
 
 A *window* is a string of ``length`` bytes of one document. Every byte of a repeated window is removed.
+Its first bytes are its *head*. Sorting brings equal heads together too, so the same search reports
+the shared passages that are too short to be removed.
 
-1. Each window is marked by its *anchor*, the smallest hash among its long substrings. Equal windows have
-   equal anchors, so a window whose anchor occurs once is unique and needs no sorting.
+1. Each window is marked by its *anchor*, the smallest hash among the long substrings of its head. Equal heads
+   have equal anchors, so a window whose anchor occurs once is unique and needs no sorting.
 2. The stretches of text that are left are dealt into shards, similar ones together. A shard builds
    its suffix array by Larsson-Sadakane refinement, and Kasai's common prefixes show its repeats.
 3. Windows whose anchor also occurs in another shard leave their shard in suffix order. These sorted runs
@@ -14,7 +16,8 @@ shards are compared as a pair, so the work grows in proportion to the corpus.
 """
 
 from collections import Counter, deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +38,11 @@ from tallyglass.llm.arrays import (
 from tallyglass.plans.skew import spread
 from tallyglass.sources.storage import ensure_checkpoint_dir
 
-REPEAT_BYTES = 400
+REPEAT_BYTES, HEAD_BYTES = 400, 200
+# A repeated passage of more words than this is worth reporting, even if it has too few bytes to be removed.
+PASSAGE_WORDS = 50
 
-# The substrings of a window among which its anchor is chosen.
+# The substrings of a head among which its anchor is chosen.
 _ANCHOR_CHOICES = 128
 _SCAN_BYTES = 32 << 10
 _TEXT_SLICE_BYTES = 2 << 20
@@ -45,7 +50,10 @@ _TEXT_SLICE_BYTES = 2 << 20
 _COPIES_PER_SHARD = 32
 # A row is known by its id and a hash of id and text, so that null and repeated ids do no harm.
 _ROW = ["id_key", "text_key"]
-_SPAN = "id_key bigint, text_key bigint, start bigint, end bigint"
+_SPAN = "id_key bigint, text_key bigint, start bigint, end bigint, matched bigint"
+_SPAN_NAMES = [*_ROW, "start", "end", "matched"]
+# No UTF-8 text holds this byte. It fills the windows whose head ends near the end of their document.
+_FILLER = b"\xff"
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -114,7 +122,7 @@ def common_prefixes(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nd
 
 def _anchor_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of consecutive windows with one anchor: row, first window, number of windows, anchor and its occurrences."""
-    choices = min(_ANCHOR_CHOICES, (length + 1) // 2)
+    choices = min(_ANCHOR_CHOICES, (2 * length + 1) // 3)
     for offset in range(0, len(data) - length + 1, _SCAN_BYTES):
         hashes = window_hashes(data[offset : offset + _SCAN_BYTES + length - 1], length - choices + 1).view(np.int64)
         # With the position in the low bits, the minimum also says where it is.
@@ -190,7 +198,7 @@ def _spans(pieces: pa.Table, bounds: np.ndarray, windows: np.ndarray, is_first:
     piece = np.searchsorted(bounds, windows[begins], side="right") - 1
     start = pieces["start"].to_numpy()[piece] + windows[begins] - bounds[piece]
     end = start + np.diff(begins, append=len(windows)) + length - 1
-    return pa.table([*pieces.select(_ROW).take(piece).columns, start, end], [*_ROW, "start", "end"])
+    return pa.table([*pieces.select(_ROW).take(piece).columns, start, end, np.full(len(end), length)], _SPAN_NAMES)
 
 
 def _covering_spans(pieces: pa.Table, bounds: np.ndarray, is_repeated: np.ndarray, length: int) -> pa.Table:
@@ -198,7 +206,14 @@ def _covering_spans(pieces: pa.Table, bounds: np.ndarray, is_repeated: np.ndarra
     return _spans(pieces, bounds, windows, run_starts(windows - np.arange(len(windows))), length)
 
 
-def _search_shard(shard: pa.Table, length: int, merges: int, hot_anchor: int) -> pa.Table:
+def _has_twin(size: int, windows: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """A mask over a text of the sorted windows that are not alone in their run of equals."""
+    mask = np.zeros(size, bool)
+    mask[windows] = ~(is_first & np.append(is_first[1:], True))
+    return mask
+
+
+def _search_shard(shard: pa.Table, length: int, head: int, merges: int, hot_anchor: int) -> pa.Table:
     """Find a shard's own repeats, and cut its suffix array into one sorted run for each merge.
 
     A run has the ``spans`` of documents that its ``data`` comes from, and the places of its ``windows`` in
@@ -215,16 +230,16 @@ def _search_shard(shard: pa.Table, length: int, merges: int, hot_anchor: int) ->
     mark_of[expand_ranges(bounds[:-1], np.diff(bounds) - length + 1)] = np.repeat(np.arange(len(anchor)), n_windows)
 
     suffixes = suffix_array(text, length)
-    same_window = np.cumsum(common_prefixes(text, suffixes, length) < length, dtype=np.int32)
-    is_window = mark_of[suffixes] >= 0
-    windows, is_first = suffixes[is_window], run_starts(same_window[is_window])
-    is_repeated = np.zeros(len(text), bool)
-    is_repeated[windows] = ~(is_first & np.append(is_first[1:], True))
+    prefixes, is_window = common_prefixes(text, suffixes, length), mark_of[suffixes] >= 0
+    windows = suffixes[is_window]
+    is_first, opens_head = (run_starts(np.cumsum(prefixes < n, dtype=np.int32)[is_window]) for n in (length, head))
+    is_repeated = _has_twin(len(text), windows, is_first)
     copied = shard.filter(n_copies[copy_of] > 1)
     ends = pc.add(copied["start"], pc.binary_length(copied["data"]))
     repeats = [
         _covering_spans(stretches, bounds, is_repeated, length),
-        pa.table([*copied.select([*_ROW, "start"]).columns, ends], [*_ROW, "start", "end"]),
+        _covering_spans(stretches, bounds, _has_twin(len(text), windows, opens_head) & ~is_repeated, head),
+        pa.table([*copied.select([*_ROW, "start"]).columns, ends, np.full(len(ends), length)], _SPAN_NAMES),
     ]
 
     all_marks = shard["marks"].combine_chunks().flatten()
@@ -233,15 +248,18 @@ def _search_shard(shard: pa.Table, length: int, merges: int, hot_anchor: int) ->
     for own_anchor, occurrences in zip(all_anchors, all_occurrences):
         seen_here[own_anchor] += occurrences
     is_elsewhere = total > np.array([seen_here[own_anchor] for own_anchor in anchor.tolist()])
-    leaving = windows[is_first & is_elsewhere[mark_of[windows]]]
+    leaving = np.flatnonzero(is_first & is_elsewhere[mark_of[windows]])
 
-    # The windows of one anchor meet in one merge and travel as one piece of text. Those of a hot
-    # anchor would be too many there, and each goes where its own hash says.
-    route, is_hot = anchor[mark_of[leaving]], total[mark_of[leaving]] > hot_anchor
+    # The windows of one anchor meet in one merge and travel as one piece of text. Those of a hot anchor
+    # would be too many there: each goes where its own hash says, and one of each head also where the head's does.
+    route, is_hot = anchor[mark_of[windows[leaving]]], total[mark_of[windows[leaving]]] > hot_anchor
     if is_hot.any():
-        route[is_hot] = window_hashes(text, length).view(np.int64)[leaving[is_hot]]
-    by_place = np.argsort(route % merges << 32 | leaving)
-    merge, places = route[by_place] % merges, leaving[by_place]
+        route[is_hot] = window_hashes(text, length).view(np.int64)[windows[leaving[is_hot]]]
+        envoys = leaving[is_hot & opens_head[leaving]]
+        route = np.append(route, window_hashes(text, head).view(np.int64)[windows[envoys]])
+        leaving = np.append(leaving, envoys)
+    _, by_place = np.unique(route % merges << 32 | windows[leaving], return_index=True)
+    merge, places = route[by_place] % merges, windows[leaving[by_place]]
     opens_piece = run_starts(merge, places - np.arange(len(places)))
     pieces = _spans(stretches, bounds, places, opens_piece, length)
     sizes = pc.subtract(pieces["end"], pieces["start"]).to_numpy()
@@ -252,7 +270,7 @@ def _search_shard(shard: pa.Table, length: int, merges: int, hot_anchor: int) ->
     piece_bounds = bounds_of(opens_piece)[run_bounds]
     data_bounds = bounds_of(sizes)[piece_bounds]
     in_run = expand_ranges(bounds_of(sizes)[:-1], sizes - length + 1) - np.repeat(data_bounds[:-1], np.diff(run_bounds))
-    in_suffix_order = in_run[np.argsort(merge << 32 | by_place)].astype(np.int32)
+    in_suffix_order = in_run[np.argsort(merge << 32 | leaving[by_place])].astype(np.int32)
 
     spans = pa.concat_tables([pieces, *repeats])
     listed = pa.StructArray.from_arrays([column.combine_chunks() for column in spans.columns], spans.column_names)
@@ -264,11 +282,11 @@ def _search_shard(shard: pa.Table, length: int, merges: int, hot_anchor: int) ->
     })
 
 
-def _merge_runs(runs: pa.Table, length: int) -> pa.Table:
-    """Merge sorted runs two at a time by binary search, and return the spans of the windows that meet an equal."""
+def _merge_runs(runs: pa.Table, length: int, head: int) -> pa.Table:
+    """Merge sorted runs two at a time by binary search, and return the spans of equal windows and heads."""
     has_data = pc.greater(pc.binary_length(runs["data"]), 0)
     pieces, passed_on = (
-        pa.table(runs["spans"].filter(chosen).combine_chunks().flatten().flatten(), [*_ROW, "start", "end"])
+        pa.table(runs["spans"].filter(chosen).combine_chunks().flatten().flatten(), _SPAN_NAMES)
         for chosen in (has_data, pc.invert(has_data))
     )
     if not len(pieces):
@@ -291,41 +309,67 @@ def _merge_runs(runs: pa.Table, length: int) -> pa.Table:
         waiting.append(np.insert(left, places[~equal], right[~equal]))
 
     bounds = bounds_of(pc.subtract(pieces["end"], pieces["start"]).to_numpy())
-    return pa.concat_tables([passed_on, _covering_spans(pieces, bounds, is_repeated, length)])
-
-
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each document's sorted spans where they touch, and keep the bytes between them."""
+    head_at = np.ndarray(len(window_at), f"V{head}", data, strides=(1,))
+    shares_head = _has_twin(len(data), waiting[0], run_starts(head_at[waiting[0]])) & ~is_repeated
+    return pa.concat_tables([
+        passed_on,
+        _covering_spans(pieces, bounds, is_repeated, length),
+        _covering_spans(pieces, bounds, shares_head, head),
+    ])
+
+
+def _joined(spans: Iterable[dict], size: int) -> list[tuple[int, int]]:
+    """Sorted spans, joined where they touch and ended with their document."""
+    edges: list[int] = []
+    for span in spans:
+        end = min(span["end"], size)
+        if edges and span["start"] <= edges[-1]:
+            edges[-1] = max(edges[-1], end)
+        else:
+            edges += [span["start"], end]
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def _cut_out(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Keep the bytes between each document's repeated windows. A window that holds filler removes nothing."""
     span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    for batch in sliced_by_bytes(batches, "data", _TEXT_SLICE_BYTES):
-        removed, kept = [], []
-        for data, spans in zip(batch["data"].to_pylist(), batch["spans"].to_pylist()):
-            edges = []
-            for span in spans or ():
-                if edges and span["start"] <= edges[-1]:
-                    edges[-1] = max(edges[-1], span["end"])
-                else:
-                    edges += [span["start"], span["end"]]
-            removed.append(list(zip(edges[::2], edges[1::2])))
-            kept.append(b"".join(data[start:end] for start, end in zip([0, *edges[1::2]], [*edges[::2], len(data)])))
-        yield pa.record_batch({
-            "doc_id": batch["doc_id"],
-            "n_bytes": pc.binary_length(batch["data"]).cast(pa.int64()),
-            "removed": pa.array(removed, span_type),
-            "kept": pa.array(kept, pa.binary()),
-        })
+    removed, kept, shared, words = [], [], [], []
+    for data, spans in zip(batch["data"].to_pylist(), batch["spans"].to_pylist()):
+        whole = [span for span in spans or () if span["matched"] == length and span["start"] + length <= len(data)]
+        removed.append(_joined(whole, len(data)))
+        shared.append(_joined(spans or (), len(data)))
+        edges = [0, *chain.from_iterable(removed[-1]), len(data)]
+        kept.append(b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2])))
+        words.append(max((len(data[start:end].split()) for start, end in shared[-1]), default=0))
+    return pa.record_batch({
+        "doc_id": batch["doc_id"],
+        "n_bytes": pc.binary_length(batch["data"]).cast(pa.int64()),
+        "removed": pa.array(removed, span_type),
+        "kept": pa.array(kept, pa.binary()),
+        "shared": pa.array(shared, span_type),
+        "passage_words": pa.array(words, pa.int64()),
+    })
 
 
 def remove_repeated_spans(
-    docs: DataFrame, length: int = REPEAT_BYTES, shard_windows: int = 600_000, hot_anchor: int = 500
+    docs: DataFrame,
+    length: int = REPEAT_BYTES,
+    shard_windows: int = 600_000,
+    hot_anchor: int = 500,
+    head: int = HEAD_BYTES,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes``, the maximal ``removed`` byte ranges, and the ``kept`` bytes.
 
     A byte of a text's UTF-8 is removed when it lies in a string of ``length`` bytes that also starts anywhere
     else in the input, the same text included. All occurrences go, and a cut may fall inside a character.
+    ``shared`` has the ranges that strings of only ``head`` bytes cover in that way, and ``passage_words``
+    is the most words in one of them.
+
     A null text is empty. Every row is a document whatever its id, so repeated rows remove each other.
-    Other columns are ignored. ``shard_windows`` and ``hot_anchor`` bound a task's memory, not the result.
+    A very long text is searched whole, in stretches that go to many shards. Other columns are ignored, and an
+    empty table gives no rows. ``shard_windows`` and ``hot_anchor`` bound a task's memory, not the result.
     """
+    head = min(head, length)
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text")).select(
@@ -334,7 +378,7 @@ def remove_repeated_spans(
         F.xxhash64("doc_id", "text").alias("text_key"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"),
     )
-    marked = _mark_windows(texts, length)
+    marked = _mark_windows(texts, head)
 
     # An isolated mark brings most of a window's bytes with it, however few windows it has.
     weight = F.aggregate("marks.n_windows", F.lit(length).cast("bigint"), lambda total, count: total + count)
@@ -349,31 +393,40 @@ def remove_repeated_spans(
     marks_type = marked.schema["marks"].dataType.simpleString()
     spans = (
         texts.join(marked.hint("shuffle_hash"), _ROW)
+        .withColumn("data", F.concat("data", F.lit(_FILLER * (length - head))))
         .mapInArrow(cut, f"shard int, id_key bigint, text_key bigint, start bigint, data binary, marks {marks_type}")
         .repartitionById(min(tasks, shards), "shard")
         .groupBy("shard")
         .applyInArrow(
-            lambda shard: _search_shard(shard, length, shards, hot_anchor),
+            lambda shard: _search_shard(shard, length, head, shards, hot_anchor),
             f"merge int, spans array<struct<{_SPAN}>>, data binary, windows binary",
         )
         .repartitionById(min(tasks, shards), "merge")
         .groupBy("merge")
-        .applyInArrow(lambda runs: _merge_runs(runs, length), _SPAN)
+        .applyInArrow(lambda runs: _merge_runs(runs, length, head), _SPAN)
         .groupBy(*_ROW)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "matched"))).alias("spans"))
     )
+    ranges = "array<struct<start bigint, end bigint>>"
     # Both joins read the same shuffle of the texts.
     return texts.join(spans.hint("shuffle_hash"), _ROW, "left").mapInArrow(
-        _cut_out, "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary"
+        lambda batches: (_cut_out(batch, length) for batch in sliced_by_bytes(batches, "data", _TEXT_SLICE_BYTES)),
+        f"doc_id bigint, n_bytes bigint, removed {ranges}, kept binary, shared {ranges}, passage_words bigint",
     )
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document of a data folder is repeated elsewhere, with a digest of what is left."""
+    """How much of each document of a data folder is repeated elsewhere, and the ``text`` that is left.
+
+    What a cut leaves of a character is U+FFFD in ``text``. ``has_repeat`` marks the documents that lost bytes,
+    and those that keep a repeated passage of over 50 words because it is shorter than 400 bytes.
+    """
     return remove_repeated_spans(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        ((F.size("removed") > 0) | (F.col("passage_words") > PASSAGE_WORDS)).alias("has_repeat"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )

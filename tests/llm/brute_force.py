@@ -67,23 +67,32 @@ def components(docs: list[tuple], width: int = 5, percent: int = 75) -> list[tup
     return [(doc_id, len(own), find(doc_id)) for (doc_id, _), own in zip(docs, sets)]
 
 
-def without_repeats(docs: list[tuple], length: int = 400) -> list[tuple]:
-    """``doc_id, n_bytes``, the removed ranges and the kept bytes, from a count of all windows."""
-    texts = [(text or "").encode() for _, text in docs]
-
-    def windows(data: bytes) -> list[bytes]:
-        return [hashlib.md5(data[start : start + length]).digest() for start in range(len(data) - length + 1)]
-
-    all_windows = [windows(data) for data in texts]
+def repeated_ranges(texts: list[bytes], length: int) -> list[list[dict]]:
+    """For each text, the maximal ranges that repeated windows cover, from a count of all windows."""
+    all_windows = [
+        [hashlib.md5(data[start : start + length]).digest() for start in range(len(data) - length + 1)]
+        for data in texts
+    ]
     counts = Counter(window for own in all_windows for window in own)
-    rows = []
-    for (doc_id, _), data, own in zip(docs, texts, all_windows):
+    ranges = []
+    for data, own in zip(texts, all_windows):
         gone = bytearray(len(data))
         for start, window in enumerate(own):
             if counts[window] > 1:
                 gone[start : start + length] = b"\1" * length
-        ranges = [{"start": found.start(), "end": found.end()} for found in re.finditer(b"\1+", gone)]
-        rows.append((doc_id, len(data), ranges, bytes(byte for byte, flag in zip(data, gone) if not flag)))
+        ranges.append([{"start": found.start(), "end": found.end()} for found in re.finditer(b"\1+", gone)])
+    return ranges
+
+
+def without_repeats(docs: list[tuple], length: int = 400, head: int = 200) -> list[tuple]:
+    """``doc_id, n_bytes``, the removed ranges, the kept bytes, the shared ranges and the most words in one."""
+    texts = [(text or "").encode() for _, text in docs]
+    rows = []
+    for (doc_id, _), data, removed, shared in zip(docs, texts, *(repeated_ranges(texts, n) for n in (length, head))):
+        gone = {place for span in removed for place in range(span["start"], span["end"])}
+        kept = bytes(byte for place, byte in enumerate(data) if place not in gone)
+        words = max([0, *(len(data[span["start"] : span["end"]].split()) for span in shared)])
+        rows.append((doc_id, len(data), removed, kept, shared, words))
     return rows
 
 
@@ -110,3 +119,78 @@ def contamination(docs: list[tuple], items: list[tuple], window: int = 13) -> li
         listed = sorted(str(item_id) for item_id in found if item_id is not None)
         rows.append((doc_id, len(words), len(hit), listed, bool(hit) and 20 * len(hit) >= len(words)))
     return rows
+
+
+def phrase_counts(docs: list[tuple], most_words: int = 4) -> Counter:
+    """The occurrences of every ``(lang, words)`` in rows of ``doc_id, text, lang``; no words count all words."""
+    counts = Counter()
+    for _, text, lang in docs:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", ascii_lower(text)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            counts[lang, ()] += len(words)
+            counts.update((lang, run) for size in range(1, most_words + 1) for run in runs_of(words, size))
+    return counts
+
+
+def collocations(docs: list[tuple], top: int, least_count: int, most_words: int = 4) -> list[tuple]:
+    counts = phrase_counts(docs, most_words)
+    candidates = [(lang, words) for (lang, words), count in counts.items() if count >= least_count and len(words) > 1]
+    absorbed = {
+        (lang, run)
+        for lang, words in candidates
+        for size in range(2, len(words))
+        for run in runs_of(list(words), size)
+        if 100 * counts[lang, words] >= 80 * counts[lang, run]
+    }
+    scored = defaultdict(list)
+    for lang, words in set(candidates) - absorbed:
+        a, parts = counts[lang, words], [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+        weakest = min(parts, key=lambda part: 2_000_000 * a // sum(part))
+        scored[lang].append((" ".join(words), a, *weakest, counts[lang, ()], 2_000_000 * a // sum(weakest)))
+    return [
+        (lang, rank, *row)
+        for lang, rows in scored.items()
+        for rank, row in enumerate(sorted(rows, key=lambda row: (-row[5], -row[1], row[0].encode()))[:top], 1)
+    ]
+
+
+def sha256_of(*texts: str) -> str:
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf_of(row: dict) -> str:
+    values = [row.get(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    return sha256_of(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(leaves: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, and for each leaf the digests before and after its node at every level."""
+    nodes, places, proofs = leaves, range(len(leaves)), [[] for _ in leaves]
+    while len(nodes) > 1:
+        for place, proof in zip(places, proofs):
+            first = place - place % arity
+            proof.append(("".join(nodes[first:place]), "".join(nodes[place + 1 : first + arity])))
+        nodes = [sha256_of(*nodes[first : first + arity]) for first in range(0, len(nodes), arity)]
+        places = [place // arity for place in places]
+    return nodes[0], proofs
+
+
+def manifest(rows: list[dict], arity: int) -> list[tuple]:
+    """For each row: the row, its leaf, subroot and root, and its proof."""
+    sources = sorted({row.get("source") for row in rows}, key=lambda name: (name is not None, (name or "").encode()))
+    ordered = sorted(rows, key=lambda row: (row["doc_id"] is not None, row["doc_id"] or 0, leaf_of(row)))
+    members = [[row for row in ordered if row.get("source") == source] for source in sources]
+    trees = [merkle_tree(list(map(leaf_of, own)), arity) for own in members]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (row, leaf_of(row), subroot, root, proof + upper)
+        for own, (subroot, proofs), upper in zip(members, trees, upper_proofs)
+        for row, proof in zip(own, proofs)
+    ]
+
+
+def folded(leaf: str, proof: list[tuple[str, str]]) -> str:
+    for before, after in proof:
+        leaf = sha256_of(before, leaf, after)
+    return leaf

@@ -11,7 +11,7 @@ from tallyglass.llm import contamination, near_duplicates, repeated_spans
 from tallyglass.llm.arrays import BATCH_SETTING
 from tests.llm import brute_force
 from tests.llm.conftest import documents_of, prose
-from tests.support import assert_rows, plan_of, read_rows, settings, table
+from tests.support import assert_rows, data_folder, plan_of, read_rows, settings, table
 
 ITEMS = "item_id bigint, text string"
 
@@ -75,14 +75,24 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(depth, letters):
 
 def test_repeated_spans_of_the_corpus(spark, small_data_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(small_data_dir, "documents")]
-    assert_rows(repeated_spans.deduplicated_documents(spark, small_data_dir), [
-        (doc_id, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, removed, kept in brute_force.without_repeats(rows)
-    ])
+    expected = []
+    for doc_id, size, removed, kept, _, words in brute_force.without_repeats(rows):
+        figures = size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, *figures, bool(removed) or words > 50, kept.decode(errors="replace")))
+    assert_rows(repeated_spans.deduplicated_documents(spark, small_data_dir), expected)
+
+
+def test_a_passage_of_over_fifty_words_is_reported_even_if_it_is_too_short_to_remove(spark, tmp_path):
+    texts = [f"{prose(no, 40)} {no}{prose(size, size)}{no}" for no, size in enumerate([51, 51, 50, 50])]
+    folder = data_folder(tmp_path, documents=("doc_id bigint, text string", enumerate(texts)))
+    found = repeated_spans.deduplicated_documents(spark, folder).select("doc_id", "has_repeat", "text")
+    assert_rows(found, [(no, no < 2, text) for no, text in enumerate(texts)])
 
 
-@pytest.mark.parametrize("length, shard_windows, hot_anchor", [(400, 600_000, 500), (400, 2_000, 4), (30, 3_000, 20)])
-def test_repeats_within_and_between_shards_and_of_odd_rows(spark, odd_rows, length, shard_windows, hot_anchor):
+@pytest.mark.parametrize(
+    "length, head, shard_windows, hot_anchor", [(400, 200, 600_000, 500), (400, 200, 2_000, 4), (30, 12, 3_000, 20)]
+)
+def test_repeats_within_and_between_shards_and_of_odd_rows(spark, odd_rows, length, head, shard_windows, hot_anchor):
     passage = prose(60, 200)
     # One byte too few, and just enough thanks to the second byte of a character.
     too_few, enough = passage[:399], passage[500:899]
@@ -90,8 +100,8 @@ def test_repeats_within_and_between_shards_and_of_odd_rows(spark, odd_rows, leng
     halves = [(24, passage[:450]), (25, passage[450:]), (26, passage[250:650])]
     rows = odd_rows + edges + halves + families(100, 70)
     with settings(spark, {BATCH_SETTING: 20_000}):
-        found = repeated_spans.remove_repeated_spans(documents_of(spark, rows), length, shard_windows, hot_anchor)
-        assert_rows(found, brute_force.without_repeats(rows, length))
+        found = repeated_spans.remove_repeated_spans(documents_of(spark, rows), length, shard_windows, hot_anchor, head)
+        assert_rows(found, brute_force.without_repeats(rows, length, head))
 
 
 def test_contamination_of_the_corpus_needs_no_python(spark, data_dir, corpus):
