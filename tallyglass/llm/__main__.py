@@ -2,9 +2,12 @@
 
 from tallyglass.__main__ import main
 from tallyglass.llm import (
+    collocations,
     contamination,
+    exact_duplicates,
     licences,
     main_text,
+    manifests,
     near_duplicates,
     pseudonyms,
     quality,
@@ -18,11 +21,14 @@ MODULES = (
     main_text,
     licences,
     quality,
+    exact_duplicates,
     near_duplicates,
     repeated_spans,
     contamination,
     pseudonyms,
+    collocations,
     tokens,
+    manifests,
 )
 
 if __name__ == "__main__":
