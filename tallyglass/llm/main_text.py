@@ -1,6 +1,7 @@
 """The article of a web page, found by scoring the page's tree.
 
-Elements that are never content, by their tag, role or name, are left out while the page is parsed.
+Elements that are never content, by their tag or role, are left out while the page is parsed. A name such as
+"sidebar" is only evidence, and is weighed against where the element stands and what it holds.
 Every paragraph then earns points for its length and its commas and passes them to its ancestors,
 fewer at each level. A container's points are discounted by the share of its text that lies in links.
 The best container is the article, together with those of its siblings that read like more of it.
@@ -9,10 +10,11 @@ Pages are independent, so the job is one pass without a shuffle. Its time is lin
 however deeply the page is nested.
 """
 
+import math
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,8 @@ from tallyglass.plans.skew import spread
 VOID = frozenset("area base br col embed hr img input keygen link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("p pre address caption figcaption summary".split())
-PARTS = frozenset("blockquote dd details dl dt figure hgroup li ol tbody tfoot th thead tr ul".split())
+TABLE_PARTS = frozenset("tbody tfoot th thead tr".split())
+PARTS = TABLE_PARTS | frozenset("blockquote dd details dl dt figure hgroup li ol ul".split())
 CONTAINERS = frozenset("article body center div form header html main section table td".split())
 BOILERPLATE_BLOCKS = frozenset("aside dialog fieldset footer menu nav".split())
 BLOCKS = PARAGRAPHS | PARTS | CONTAINERS | BOILERPLATE_BLOCKS | {"hr"}
@@ -49,10 +52,12 @@ BOILERPLATE_ROLES = frozenset(
 )
 BOILERPLATE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist "
-    "comments consent cookie cookies discussion disqus foot footer gdpr login masthead menu modal nav navbar "
-    "navigation newsletter notice overlay pager pagination popup promo recommended related replies reply respond "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget widgets".split()
+    "comments consent cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter "
+    "notice overlay pager pagination popup promo replies respond sidebar signup sponsor sponsored subscribe "
+    "toolbar topbar widget widgets".split()
 )
+# Words that name boilerplate, but that an article may just as well be about.
+DOUBTFUL_WORDS = frozenset("discussion foot recommended related reply share sharing side social".split())
 ARTICLE_WORDS = frozenset("article entry hentry post story".split())
 CONTENT_WORDS = ARTICLE_WORDS | frozenset("body content main text".split())
 # A class such as "has-sidebar" or "tag-cookies" describes the page and not the element.
@@ -62,6 +67,19 @@ ANCESTOR_LEVELS = 5
 SHORT_PARAGRAPH, LONG_PARAGRAPH = 25, 80
 ARTICLE_BONUS = 25
 SIBLING_SHARE = 0.2
+# The evidence that an element is boilerplate, which it is taken for if the sum is positive.
+EVIDENCE = {
+    "boilerplate name": 4.0,
+    "doubtful name": 1.5,
+    "many links": 2.0,
+    "is an article": -2.5,
+    "holds the headline": -2.0,
+    "holds the page's first and most prose": -3.0,
+    "is prose in an article": -2.0,
+    "is a titled section": -1.0,
+}
+# What is left of a name's weight when it has other words too, as "comments-open" has.
+DILUTION = 0.6
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Names of boilerplate that are run together with another word, such as "cookiebar" or "mainmenu".
@@ -85,13 +103,17 @@ class _Element:
     left_out: bool = False
     in_link: bool = False
     in_article: bool = False
-    # The nearest element, itself or above, that looks like boilerplate but could be a wrapper of the whole article.
+    own_id: str = ""
+    # How strongly its tag and classes, and how strongly its id, say that it is boilerplate.
+    doubt: float = 0.0
+    id_doubt: float = 0.0
+    is_article: bool = False
+    # The nearest element, itself or above, that is taken for boilerplate.
     suspect: "_Element | None" = None
     # The nearest element, itself or above, that can be chosen as the article.
     container: "_Element | None" = None
     # The container to which this one passes points on.
     above: "_Element | None" = None
-    holds_headline: bool = False
     bonus: int = 0
     points: float = 0.0
     # The part of the points that comes from paragraphs directly in this container.
@@ -111,6 +133,21 @@ class _Element:
         return (self.points + bonus) * (1 - self.link_density())
 
 
+def _name_words(name: str) -> list[str]:
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    return words if DESCRIBING_WORDS.isdisjoint(words) else []
+
+
+def _name_doubt(words: list[str]) -> float:
+    """The evidence in the words of one class name or id."""
+    weights = [
+        EVIDENCE["doubtful name" if word in DOUBTFUL_WORDS else "boilerplate name"]
+        for word in words
+        if word in DOUBTFUL_WORDS or word in BOILERPLATE_WORDS or _COMPOUND_BOILERPLATE.match(word)
+    ]
+    return max(weights, default=0.0) * (1 if len(weights) == len(words) else DILUTION)
+
+
 class _Page(HTMLParser):
     """A page's elements, and its blocks: the runs of text between the tags of block elements."""
 
@@ -121,6 +158,7 @@ class _Page(HTMLParser):
         self.elements, self.open = [root], [root]
         self.depths: dict[str, list[int]] = {}
         self.blocks: list[tuple[str, _Element]] = []
+        self.link_chars: list[int] = []
         self.pending: list[str] = []
         self.holder, self.pending_links, self.after_break = None, 0, False
         self.last_paragraph = -1
@@ -134,13 +172,10 @@ class _Page(HTMLParser):
     def _end_block(self) -> None:
         if self.holder:
             text = " ".join("".join(self.pending).split())
-            container = self.holder.container
-            opens_container = self.holder.tag in HEADINGS and container.first == len(self.blocks) > 0
-            if opens_container and not container.bonus and _COMMENTS_HEADING.fullmatch(text):
-                container.suspect = self.holder.suspect = self.holder.parent.suspect = container
             if len(text) >= LONG_PARAGRAPH and self.holder.tag not in HEADINGS and not self.depths.get("header"):
                 self.last_paragraph = len(self.blocks)
             self.blocks.append((text, self.holder))
+            self.link_chars.append(self.pending_links)
             self.holder.chars += len(text)
             self.holder.link_chars += self.pending_links
         self.pending, self.holder, self.pending_links = [], None, 0
@@ -178,32 +213,31 @@ class _Page(HTMLParser):
     def _open_element(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self.open[-1]
         element = _Element(tag, parent, len(self.blocks), classes=attributes.get("class") or "")
-        words, hidden, role = set(), False, attributes.get("role")
+        names, hidden, role = [], False, attributes.get("role")
         if attributes and tag not in ("html", "body"):
-            # The id of a heading is made from its text, and says nothing about its role.
-            own_id = None if tag in HEADINGS else attributes.get("id")
-            for name in filter(None, [*element.classes.split(), own_id, attributes.get("itemprop")]):
-                own = [word.lower() for word in _NAME_WORD.findall(name)]
-                words.update(own if DESCRIBING_WORDS.isdisjoint(own) else ())
+            element.own_id = attributes.get("id") or ""
+            names = [_name_words(name) for name in (element.own_id, attributes.get("itemprop") or "", *element.classes.split())]
             hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or role in BOILERPLATE_ROLES
             hidden = hidden or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
-
-        is_article = tag in ("article", "main") or role in ("article", "main")
-        element.in_article = parent.in_article or is_article or not ARTICLE_WORDS.isdisjoint(words)
-        is_header = tag == "header" or "header" in words
-        in_code = bool(self.depths.get("pre") or self.depths.get("code"))
-        is_named = not in_code and any(word in BOILERPLATE_WORDS or _COMPOUND_BOILERPLATE.match(word) for word in words)
+        words = {word for name in names for word in name}
+
+        element.is_article = tag in ("article", "main") or role in ("article", "main")
+        element.in_article = parent.in_article or element.is_article or not ARTICLE_WORDS.isdisjoint(words)
+        is_header = tag == "header" or ("header" in words and tag in ("div", "section"))
+        # A name says nothing against some words of a sentence, a part of a table, or a piece of code.
+        if tag in BLOCKS and tag not in TABLE_PARTS and not (self.depths.get("pre") or self.depths.get("code")):
+            element.id_doubt, *others = map(_name_doubt, names or [[]])
+            element.doubt = max(others, default=0.0)
         # An article inside one that has paragraphs of its own is a comment on it, or a teaser.
         outer = self._innermost({"article"}) if tag == "article" else 0
-        is_appended = outer > 0 and self.open[outer].first <= self.last_paragraph
-        is_suspect = is_named or is_appended or tag == "form" or (is_header and not element.in_article)
-        element.left_out = parent.left_out or hidden or tag in NEVER_CONTENT or (is_suspect and tag not in CONTAINERS)
-        element.suspect = element if is_suspect else parent.suspect
+        if outer > 0 and self.open[outer].first <= self.last_paragraph:
+            element.doubt = math.inf
+        elif tag == "form" or (is_header and not element.in_article):
+            element.doubt = EVIDENCE["boilerplate name"]
+        element.left_out = parent.left_out or hidden or tag in NEVER_CONTENT
         element.container = element if tag in CONTAINERS else parent.container
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        element.bonus = ARTICLE_BONUS if (is_article or words & CONTENT_WORDS) and not (is_suspect or is_header) else 0
-        if tag in ("h1", "main") and parent.suspect and not element.left_out:
-            parent.suspect.holds_headline = True
+        element.bonus = ARTICLE_BONUS if (element.is_article or words & CONTENT_WORDS) and not is_header else 0
 
         parent.children.append(element)
         self.depths.setdefault(tag, []).append(len(self.open))
@@ -226,7 +260,90 @@ class _Page(HTMLParser):
                 self.pending_links += len(data.strip()) if element.in_link else 0
 
 
-def _score(page: _Page) -> None:
+def _heading_of(holder: _Element) -> _Element | None:
+    """The heading that a block's text lies in, directly or inside one more element."""
+    return next((element for element in (holder, holder.parent) if element and element.tag in HEADINGS), None)
+
+
+def _is_prose(page: _Page, place: int) -> bool:
+    text, holder = page.blocks[place]
+    return len(text) - page.link_chars[place] >= LONG_PARAGRAPH and not _heading_of(holder)
+
+
+def _weigh_names(page: _Page) -> None:
+    """Decide which of the elements that look like boilerplate by their name or tag are ``suspect``."""
+    doubted = set()
+    for element in page.elements[1:]:
+        if element.doubt or element.id_doubt or element.parent in doubted:
+            doubted.add(element)
+    is_prose = [_is_prose(page, place) for place in range(len(page.blocks))]
+    # Running totals over the blocks give any element's figures at once.
+    chars, links, prose, clear_prose, headlines, paragraphs = (
+        [0, *accumulate(figures)]
+        for figures in (
+            (len(text) for text, _ in page.blocks),
+            page.link_chars,
+            is_prose,
+            (own and holder not in doubted for own, (_, holder) in zip(is_prose, page.blocks)),
+            ((_heading_of(holder) or holder).tag == "h1" for _, holder in page.blocks),
+            (len(text) >= SHORT_PARAGRAPH and holder.tag not in CONTAINERS for text, holder in page.blocks),
+        )
+    )
+
+    for element in page.elements[1:]:
+        element.suspect, first, end = element.parent.suspect, element.first, element.end
+        if not (element.doubt or element.id_doubt) or first == end:
+            continue
+        title, holder = page.blocks[first]
+        is_titled = bool(_heading_of(holder)) and not _COMMENTS_HEADING.fullmatch(title)
+        own_prose, has_paragraphs = prose[end] - prose[first], paragraphs[end] > paragraphs[first]
+        # Comments and teasers each have a container of their own.
+        is_flat = page.blocks[end - 1][1].container is element.container or element.tag == "section" and is_titled
+        in_content = element.parent.in_article or element.parent.bonus > 0
+        facts = {
+            "many links": 3 * (links[end] - links[first]) > chars[end] - chars[first],
+            "is an article": element.is_article,
+            "holds the headline": headlines[end] > headlines[first] and own_prose > 0,
+            "holds the page's first and most prose": (
+                not clear_prose[first] and 2 * own_prose > prose[-1] and (own_prose > 1 or is_titled or element.bonus)
+            ),
+            "is prose in an article": in_content and has_paragraphs and is_flat,
+            "is a titled section": element.tag == "section" and is_titled and has_paragraphs,
+        }
+        # An id that is made from the element's heading says what it is about, and nothing of its role.
+        is_anchor = is_titled and (element.tag in HEADINGS or _name_words(element.own_id) == _name_words(title))
+        doubt = max(element.doubt, 0 if is_anchor and (in_content or element.tag in HEADINGS) else element.id_doubt)
+        if doubt + sum(EVIDENCE[fact] for fact, holds in facts.items() if holds) > 0:
+            element.suspect = element.container = element
+    for element in page.elements[1:]:
+        element.container = element if element.container is element else element.parent.container
+
+
+def _comment_blocks(page: _Page) -> set[int]:
+    """The blocks that a heading such as "3 Comments" introduces after some prose, up to the end of its container.
+
+    If the heading has no number and the next one of its rank follows, it is an ordinary section of that name.
+    """
+    comments, opening, limit, has_prose = set(), None, 0, False
+    for place, (text, holder) in enumerate(page.blocks):
+        heading = _heading_of(holder)
+        opens = has_prose and heading and _COMMENTS_HEADING.fullmatch(text)
+        if place >= limit and opens:
+            scope = heading.parent
+            while scope.parent and scope.end == place + 1:
+                scope = scope.parent
+            opening, limit = heading, scope.end
+        elif place < limit and heading and not opens and heading.tag <= opening.tag and heading.parent is opening.parent:
+            limit = place
+            if page.blocks[opening.first][0].isalpha():
+                comments.difference_update(range(opening.first, place))
+        if place < limit:
+            comments.add(place)
+        has_prose = has_prose or (len(text) >= SHORT_PARAGRAPH and not heading and not holder.suspect)
+    return comments
+
+
+def _score(page: _Page, comments: set[int]) -> None:
     """Give every element the length of its text, and every container the points of the paragraphs below it."""
     for element in reversed(page.elements[1:]):
         if element.suspect is not element:
@@ -239,7 +356,9 @@ def _score(page: _Page) -> None:
             if outer.chars == element.chars:
                 element.above, element.bonus = outer.above, max(element.bonus, outer.bonus)
 
-    for text, holder in page.blocks:
+    for place, (text, holder) in enumerate(page.blocks):
+        if place in comments:
+            continue
         commas = text.count(",") + text.count("，") + text.count("、")
         points = 1 + commas + min(len(text) // 100, 3) if len(text) >= SHORT_PARAGRAPH else len(text) / 100
         container = holder.container
@@ -275,15 +394,12 @@ def _continues(sibling: _Element, best: _Element) -> bool:
 def article_text(html: str) -> str:
     """The blocks of a page's article in page order, one on each line."""
     page = _Page(html)
-    _score(page)
+    _weigh_names(page)
+    comments = _comment_blocks(page)
+    _score(page, comments)
     candidates = [element for element in page.elements if element.score()]
-    # What looks like boilerplate can still wrap the article: when it holds the headline and some paragraphs,
-    # or when the page has no paragraph anywhere else.
-    trusted = [
-        element
-        for element in candidates
-        if (element.suspect.holds_headline and element.points >= 5 if element.suspect else element.score() >= 1)
-    ]
+    # What is taken for boilerplate is still the article if the page has no paragraph anywhere else.
+    trusted = [element for element in candidates if not element.suspect and element.score() >= 1]
     wrapped = [element for element in candidates if not element.suspect or element.points >= 10]
     best = max(trusted or wrapped, key=_Element.score, default=None)
     if best is None:
@@ -298,18 +414,26 @@ def article_text(html: str) -> str:
 
     siblings = best.parent.children if best.parent else [best]
     chosen = [sibling for sibling in siblings if sibling is best or _continues(sibling, best)]
-    first, end = chosen[0].first, chosen[-1].end
-
-    # Between its first and last part, the article lacks only lists of links.
-    lists_open = Counter()
-    for element in page.elements:
-        is_inside = first <= element.first < element.end <= end and element.chars < best.chars
-        if is_inside and element.tag in ("div", "section", "ul", "ol", "table") and element.link_density() > 0.75:
-            lists_open.update({element.first: 1, element.end: -1})
-    lines, depth = [], 0
-    for place, (text, holder) in enumerate(page.blocks[first:end], first):
-        depth += lists_open[place]
-        if not depth and holder.suspect is best.suspect:
+    places = [
+        place
+        for place in range(chosen[0].first, chosen[-1].end)
+        if place not in comments and page.blocks[place][1].suspect is best.suspect
+    ]
+
+    # Links between the article's paragraphs are part of it. Before and after them they are a menu,
+    # unless a heading or a colon announces them, as it does a list of sources.
+    def is_link(place: int) -> bool:
+        text, holder = page.blocks[place]
+        is_listed = holder.tag != "p" and (holder.parent or holder).tag != "p" and not _heading_of(holder)
+        return is_listed and page.link_chars[place] > 0.75 * len(text)
+
+    body = [place for place in places if not is_link(place) and not _heading_of(page.blocks[place][1])] or places
+    lines, is_announced = [], False
+    for place in places:
+        text, holder = page.blocks[place]
+        if not is_link(place):
+            is_announced = place >= body[-1] and bool(_heading_of(holder) or text.endswith(":"))
+        if not is_link(place) or is_announced or body[0] <= place <= body[-1]:
             lines.append(text)
     return "\n".join(lines)
 
@@ -320,7 +444,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by a line feed. Null or empty HTML, or a page without an article, gives the empty text.
     Of equally good containers the first wins. Rows are treated alone, and other columns are kept,
-    but for earlier ones with the two new names.
+    but for earlier ones with the two new names. A very long or deep page is read whole, repeated rows
+    each get their text, and an empty table gives no rows.
     """
 
     @F.arrow_udf("string")

@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+
 
 def ascii_lower(text: str | None) -> str:
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
@@ -25,6 +27,64 @@ def base_statistics(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def quality_vector(text: str) -> list[float]:
+    """The transformed statistics of a text that has words."""
+    n_words, chars, symbols, duplicate_lines, repeated, _ = base_statistics(text)
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = sum(bool(re.search(r"[^\x20\x09-\x0D]", line)) for line in text.split("\n"))
+    signs = sum(sign.isascii() and not sign.isalpha() for word in words for sign in word) - symbols
+    doubled = sum(one == other for one, other in runs_of(words, 2))
+    shares = [symbols / chars, len(re.findall("[A-Z]", text)) / chars, signs / chars, duplicate_lines / lines]
+    return [np.log1p(chars / n_words), *np.arcsin(np.sqrt([*shares, repeated / n_words, doubled / n_words]))]
+
+
+def robust_estimate(vectors: np.ndarray, tolerances: list[float], factor: float) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and precision by concentration steps that sort all distances, and take exactly the nearer half."""
+    floor, half = np.diag(np.square(tolerances)), len(vectors) / 2
+    centre, covariance, before = np.quantile(vectors.round(2), 0.5, axis=0, method="inverted_cdf"), floor, np.inf
+    while True:
+        offsets = vectors - centre
+        nearest = vectors[np.argsort(np.vecdot(offsets @ np.linalg.inv(covariance), offsets))]
+        weights = np.clip(half - np.arange(len(vectors)), 0, 1) / half
+        centre = weights @ nearest
+        covariance = factor * (weights * (nearest - centre).T) @ (nearest - centre) + floor
+        if before - (before := np.linalg.slogdet(covariance)[1]) <= 0.01:
+            return centre, np.linalg.inv(covariance)
+
+
+def quality_distances(docs: list[tuple], tolerances: list[float], factor: float, prior: int) -> dict[int, list[float]]:
+    """For the rows of ``doc_id, text, lang, source`` that pass the base rules: the distances from language and source."""
+    passed = [(row, np.array(quality_vector(row[1]))) for row in docs if not base_statistics(row[1])[-1]]
+    estimates, distances = {}, defaultdict(list)
+    for level in range(3):
+        for key in {row[2 : 2 + level] for row, _ in passed}:
+            members = np.array([vector for row, vector in passed if row[2 : 2 + level] == key])
+            own, weight = robust_estimate(members, tolerances, factor), len(members) / (len(members) + prior)
+            estimates[key] = [weight * near + (1 - weight) * far for near, far in zip(own, estimates.get(key[:-1], own))]
+    for row, vector in passed:
+        for centre, precision in (estimates[row[2:3]], estimates[row[2:4]]):
+            steadiness = min(len(row[1].split()) / 100, 1)
+            distances[row[0]].append(np.sqrt((vector - centre) @ precision @ (vector - centre) * steadiness))
+    return distances
+
+
+def best_container(node: list) -> list[str]:
+    """The texts of the container that scores best, in a tree of lists whose leaves are ``(text, is_link)``."""
+
+    def below(node: list, level: int = 0) -> list[tuple]:
+        return [leaf for one in node for leaf in (below(one, level + 1) if type(one) is list else [(*one, level)])]
+
+    def score(node: list) -> float:
+        leaves = below(node)
+        points = sum((1 + text.count(",") + min(len(text) // 100, 3)) / [1, 2, 6, 9, 12][up] for text, _, up in leaves)
+        return points * (1 - sum(len(leaf[0]) * leaf[1] for leaf in leaves) / sum(len(leaf[0]) for leaf in leaves))
+
+    def containers(node: list) -> list[list]:
+        return [node, *(inner for one in node if type(one) is list for inner in containers(one))]
+
+    return [text for text, is_link, _ in below(max(containers(node), key=score)) if not is_link]
+
+
 def shingles(text: str | None, width: int) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
     return frozenset(runs_of(words, min(width, len(words))) if words else ())

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import html
 import json
+import random
 import re
 import zipfile
 
@@ -12,8 +13,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyglass.llm import main_text, web_archives
+from tests.llm import brute_force
 from tests.llm.conftest import prose, with_clashing_columns
-from tests.support import assert_rows, read_rows, table
+from tests.support import assert_rows, data_folder, read_rows, table
 
 PAGES = "page_id bigint, url string, html string"
 ONE, TWO, THREE, CHAT = (f"{prose(no, 14)}, {prose(no + 10, 14)}, {prose(no + 20, 9)}." for no in range(4))
@@ -27,6 +29,18 @@ def test_pages_are_read_back_from_their_packages(spark, data_dir):
     ])
 
 
+def test_random_copies_of_pages_equal_a_plain_grouping_by_payload(spark, tmp_path):
+    chance = random.Random(0)
+    bodies = [None, *(prose(no, 400)[: chance.choice([0, 998, 999, 1000, 1500])] + "é" * (no % 2) for no in range(30))]
+    rows = [(page_id, "u", chance.choice(bodies)) for page_id in chance.sample(range(-500, 500), 120)]
+    expected = []
+    for page_id, _, page in rows:
+        data, last = (page or "").encode(), max(row[0] for row in rows if row[2] == page)
+        record = ("revisit", last) if len(data) >= 1000 and page_id != last else ("response", None)
+        expected.append((page_id, len(data), hashlib.sha1(data).hexdigest(), *record))
+    assert_rows(web_archives.archive_round_trip(spark, data_folder(tmp_path, pages=(PAGES, rows))), expected)
+
+
 def test_large_equal_payloads_revisit_the_last_page_and_odd_rows_survive(spark, tmp_path):
     large, small, tricky = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nPK\x05\x06" + prose(1, 200_000)
     rows = [
@@ -134,17 +148,74 @@ def test_a_package_that_cannot_be_range_read_is_named(spark, tmp_path):
      f"<div class=relatedposts>{CHAT}</div><div id=commentarea><p>{CHAT}</div><div id=sitefooter>{CHAT}</div></div>",
      [ONE, TWO, THREE]),
     (f"<div itemprop=articleBody><p>{ONE}</div><div><div itemprop=comment>{f'<p>{CHAT}' * 9}</div></div>", [ONE]),
+    (f"<article><p>{ONE}<section id=discussion><p>{TWO}</section><div id=side-effects><p>{THREE}</div>"
+     f"<section id=related-work><h2>Others</h2><p>{CHAT}</section><div id=cookies><h2>Cookies</h2><p>{ONE}</div>",
+     [ONE, TWO, THREE, "Others", CHAT, "Cookies", ONE]),
+    (f"<article><p>{ONE}<p>closed at <span class='share-price'>42 dollars</span> on <i class=ad>Monday</i>",
+     [ONE, "closed at 42 dollars on Monday"]),
+    (f"<div><p>{ONE}<ul><li><a href=/>One source</a><li><a href=/>Another</a></ul><p>{TWO}"
+     "<table><tr class=header><th>a<tr><td>b</table><h2>Sources</h2><ol><li><a href=/>A third</a></ol></div>",
+     [ONE, "One source", "Another", TWO, "a", "b", "Sources", "A third"]),
+    (f"<div><p>Hello, and welcome to this site.</div><article class='post comments-open'><h2>Title</h2><p>{ONE}",
+     ["Title", ONE]),
+    (f"<div class=content-sidebar-wrap><div><h2>Title</h2><p>{ONE}<p>{TWO}</div><div class=sidebar><p>{CHAT}</div></div>"
+     "<div><p>Copyright 2020, made up by nobody</div>",
+     ["Title", ONE, TWO]),
+    (f"<article><h1>Title</h1><p>{ONE}<h3>3 Comments</h3>{f'<p>{CHAT}' * 3}</article>", ["Title", ONE]),
+    (f"<article><p>{ONE}<h2>Comments</h2><p>{TWO}<h2>Strings</h2><p>{THREE}", [ONE, "Comments", TWO, "Strings", THREE]),
     ("just text", ["just text"]),
     (f"<nav>{LINKS}</nav><div class=cookieNotice>{CHAT}&#{'9' * 5000};</div><![broken", []),
     ("<div>" * 20_000 + f"<p>{ONE}" * 2_000, [ONE] * 2_000),
 ], ids=(
     "siblings comments table wrapper sections markup unnamed heading parts appended nested compound microdata "
-    "bare nothing huge"
+    "subjects inline sources states layout responses manual bare nothing huge"
 ).split())
 def test_the_article_is_kept_and_what_surrounds_it_is_not(page, lines):
     assert main_text.article_text(page) == "\n".join(lines)
 
 
+def test_generated_articles_survive_whatever_their_parts_are_named():
+    vocabulary = sorted(main_text.BOILERPLATE_WORDS | main_text.DOUBTFUL_WORDS)
+    for seed in range(500):
+        chance, lines, parts = random.Random(seed), ["Title"], []
+
+        def named():
+            word = chance.choice([chance.choice(vocabulary), prose(chance.random(), 1)])
+            return f"{chance.choice(['id', 'class'])}={word}-x{prose(chance.random(), 1)}"
+
+        for number in range(chance.randint(1, 4)):
+            lines += [f"Part {number}", f"{ONE} {number}", TWO]
+            inner = f"<h3>Part {number}</h3><p>{ONE} <span {named()}>{number}</span></p><p>{TWO}</p>"
+            parts.append(f"<section {named()}>{inner}</section>" if seed % 2 else inner)
+            parts.append(chance.choice(["", f"<div class=advert><p>{CHAT}</div>", f"<form><p>{CHAT}</form>"]))
+        tag, heading = chance.choice(["article", "main", "div role=main"]), chance.choice(["h1", "h2"])
+        comments = f"<div><b>name</b><p>{CHAT}</div>" * chance.randint(1, 12)
+        page = (
+            f"<div {named()}>{LINKS}</div><div {named()}><{tag} {named()}><{heading}>Title</{heading}>{''.join(parts)}"
+            f"</{tag.split()[0]}><div {named()}><h3>9 responses</h3>{comments}</div></div><footer>{CHAT}</footer>"
+        )
+        assert main_text.article_text(page) == "\n".join(lines), page
+
+
+def test_the_container_that_a_plain_scorer_prefers_is_in_the_article():
+    def tree(chance, depth):
+        if depth == 0 or depth < 3 and chance.random() < 0.5:
+            return ", ".join(prose(chance.random(), 9) for _ in range(chance.randint(1, 9))), chance.random() < 0.3
+        return [tree(chance, depth - 1) for _ in range(chance.randint(2, 4))]
+
+    def markup(node):
+        if type(node) is list:
+            return f"<div>{''.join(map(markup, node))}</div>"
+        return f"<p><a href=/>{node[0]}</a></p>" if node[1] else f"<p>{node[0]}</p>"
+
+    exact = 0
+    for page in (tree(random.Random(seed), 3) for seed in range(200)):
+        lines, expected = main_text.article_text(markup(page)).split("\n"), brute_force.best_container(page)
+        assert [line for line in lines if line in expected] == expected
+        exact += all(line in expected or f"<p>{line}" not in markup(page) for line in lines)
+    assert exact > 50
+
+
 def test_articles_of_the_captured_pages(spark, data_dir):
     expected = []
     for page in read_rows(data_dir, "pages"):
