@@ -9,22 +9,24 @@ The half is found by concentration steps over all documents. In one step, Spark
 document's distance from the current estimate and sums the moments of the vectors in narrow bands
 of distance. The innermost bands give the next estimate. The sums are partial aggregates, so a source
 that holds most of the corpus costs no more than any other.
+
+A few documents say little about their source, so each source's estimate is drawn toward that of its language,
+and that one toward the corpus's. The pull fades as a group grows; one rule holds at every size.
 """
 
 import math
 import string
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations_with_replacement
-from operator import add, eq
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.llm.arrays import prefer_small_batches
+from tallyglass.llm.arrays import prefer_small_batches, window_hashes
 from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, spread
 from tallyglass.sources.storage import ensure_checkpoint_dir
 
@@ -45,6 +47,10 @@ TOLERANCES = {
 }
 # The statistics of shorter texts vary more by chance, and their squared distance is scaled down in proportion.
 STEADY_WORDS = 100
+# In a group's estimate, that of the next wider group counts as much as this many of its own documents.
+PRIOR_DOCUMENTS = 10
+# An estimate has settled when a step shrinks its determinant by less than about this share.
+SETTLED_GAIN = 0.01
 
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _COUNTS = (*_BASE_COUNTS, "n_lines", "n_capitals", "n_other_signs", "n_doubled_words")
@@ -60,21 +66,18 @@ def _count_text(text: bytes) -> tuple[int, ...]:
     """The figures named in ``_COUNTS`` for one text in UTF-8."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
-    windows = list(zip(*(words[shift:] for shift in range(REPEAT_WINDOW))))
-    repeated = covered_to = 0
-    if len(set(windows)) < len(windows):
-        occurrences = Counter(windows)
-        for start, window in enumerate(windows):
-            if occurrences[window] > 1:
-                repeated += start + REPEAT_WINDOW - max(start, covered_to)
-                covered_to = start + REPEAT_WINDOW
+    ids = np.fromiter(map({}.setdefault, words, range(len(words))), np.int32, len(words))
+    windows, repeated = window_hashes(ids, REPEAT_WINDOW), 0
+    if not np.diff(np.sort(windows)).all():
+        _, kind, occurrences = np.unique(windows, return_inverse=True, return_counts=True)
+        repeated = REPEAT_WINDOW + np.minimum(np.diff(np.flatnonzero(occurrences[kind] > 1)), REPEAT_WINDOW).sum()
 
     symbols, capitals, signs, unseen = (
         len(text) - len(text.translate(None, kind))
         for kind in (SYMBOLS, _CAPITALS, _OTHER_SIGNS, _CONTINUATIONS_AND_SPACES)
     )
     base = len(words), len(text) - unseen, symbols, len(lines) - len(set(lines)), repeated
-    return *base, len(lines), capitals, signs, sum(map(eq, words, words[1:]))
+    return *base, len(lines), capitals, signs, np.count_nonzero(ids[1:] == ids[:-1])
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -118,10 +121,10 @@ def _vector() -> Column:
     return F.array(*[transformed[name] for name in TOLERANCES])
 
 
-def _squared_distance() -> Column:
-    """The squared Mahalanobis distance of ``vector``, given ``centre`` and the upper triangle of ``precision``."""
-    offsets = [F.col("vector")[i] - F.col("centre")[i] for i in range(_SIZE)]
-    terms = [(1 if i == j else 2) * F.col("precision")[n] * offsets[i] * offsets[j] for n, (i, j) in enumerate(_PAIRS)]
+def _squared_distance(centre: str = "centre", precision: str = "precision") -> Column:
+    """The squared Mahalanobis distance of ``vector``, given a centre and the upper triangle of a precision matrix."""
+    offsets = [F.col("vector")[i] - F.col(centre)[i] for i in range(_SIZE)]
+    terms = [(1 if i == j else 2) * F.col(precision)[n] * offsets[i] * offsets[j] for n, (i, j) in enumerate(_PAIRS)]
     return F.greatest(reduce(add, terms), F.lit(0.0))
 
 
@@ -155,6 +158,7 @@ def _concentrate(bands: pa.Table, support: float, factor: float) -> pa.Table:
     log_determinant = np.linalg.slogdet(covariance)[1]
     return pa.table({
         "population": bands["population"][:1],
+        "n": [counts.sum()],
         "centre": [centre.tolist()],
         "precision": [np.linalg.inv(covariance)[upper].tolist()],
         "log_determinant": [log_determinant],
@@ -162,91 +166,98 @@ def _concentrate(bands: pa.Table, support: float, factor: float) -> pa.Table:
     })
 
 
-def fit_estimates(
-    vectors: DataFrame, least_documents: int = 50, support: float = 0.5, most_steps: int = 20
-) -> DataFrame:
-    """The robust ``centre`` and ``precision`` of ``vector`` for each ``population`` that has enough rows.
+def _checked(estimates: DataFrame, count: int) -> DataFrame:
+    """Broadcast few estimates. Beyond that, adaptive execution splits the join of a hot population with stored ones."""
+    is_small = count <= int(estimates.sparkSession.conf.get(BROADCAST_SETTING, BROADCAST_ROWS))
+    return estimates.hint("broadcast" if is_small else "merge")
+
+
+def fit_estimates(vectors: DataFrame, support: float = 0.5) -> DataFrame:
+    """The robust ``centre`` and ``precision`` of ``vector`` for each ``population``, and its number of rows ``n``.
 
-    The steps start from the medians, and end when no determinant shrinks by another hundredth.
-    The result carries a broadcast hint when it is small enough for one.
+    The steps start from the medians, and a population takes part until its own estimate has settled.
+    That always happens, since the tolerances put a floor under the determinant.
     """
-    spark = vectors.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(vectors.sparkSession)
     values = [F.col("vector")[i] for i in range(_SIZE)]
     tolerances = list(TOLERANCES.values())
     # Rounding leaves each median a bounded number of distinct values to count.
-    estimates = (
+    medians = [F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY rint(100 * vector[{i}]))") for i in range(_SIZE)]
+    moving = (
         vectors.groupBy("population")
-        .agg(
-            F.count("*").alias("n"),
-            F.array(*[F.median(F.rint(100 * value)) / 100 for value in values]).alias("centre"),
-        )
-        .where(F.col("n") >= least_documents)
-        .select(
-            "population",
-            "centre",
-            F.lit([tolerances[i] ** -2 if i == j else 0.0 for i, j in _PAIRS]).alias("precision"),
-            F.lit(math.inf).alias("log_determinant"),
-        )
+        .agg(F.array(*[median / 100 for median in medians]).alias("centre"))
+        .withColumn("precision", F.lit([tolerances[i] ** -2 if i == j else 0.0 for i, j in _PAIRS]))
+        .withColumn("log_determinant", F.lit(math.inf))
         .checkpoint()
     )
-    # Beyond a broadcast, adaptive execution splits the join of a hot population, since both sides are stored.
-    strategy = "broadcast" if estimates.count() <= int(spark.conf.get(BROADCAST_SETTING, BROADCAST_ROWS)) else "merge"
     factor = consistency_factor(support)
     sums = F.array(*[F.sum(moment) for moment in [*values, *[values[i] * values[j] for i, j in _PAIRS]]])
+    band = F.floor(_BANDS_PER_E * F.log1p(_squared_distance()))
 
-    for step in range(most_steps):
+    settled = []
+    while (count := moving.count()) or not settled:
         estimates = (
-            vectors.join(estimates.hint(strategy), "population")
-            .withColumn("band", F.floor(_BANDS_PER_E * F.log1p(_squared_distance())))
-            .groupBy("population", "log_determinant", "band")
+            vectors.join(_checked(moving, count), "population")
+            .groupBy("population", "log_determinant", band.alias("band"))
             .agg(F.count("*").alias("n"), sums.alias("sums"))
             .groupBy("population")
             .applyInArrow(
                 lambda bands: _concentrate(bands, support, factor),
-                "population string, centre array<double>, precision array<double>, log_determinant double, gain double",
+                "population string, n bigint, centre array<double>, precision array<double>, "
+                "log_determinant double, gain double",
             )
             .checkpoint()
         )
-        if step and not estimates.agg(F.bool_or(F.col("gain") > 0.01)).first()[0]:
-            break
-    return estimates.select("population", "centre", "precision").hint(strategy)
+        moving = estimates.where(F.col("gain") > SETTLED_GAIN)
+        settled.append(estimates.where(F.col("gain") <= SETTLED_GAIN))
+    return reduce(DataFrame.unionByName, settled).select("population", "centre", "precision", "n")
+
+
+def _shrunk(own: DataFrame, wider: DataFrame) -> DataFrame:
+    """Draw each estimate toward that of its ``parent`` population, which it keeps as ``wider_centre`` and so on."""
+    weight = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
+    names = ("centre", "precision")
+    parents = wider.select(F.col("population").alias("parent"), *[F.col(name).alias(f"wider_{name}") for name in names])
+    return own.join(parents, "parent").withColumns(
+        {name: F.zip_with(name, f"wider_{name}", lambda near, far: weight * near + (1 - weight) * far) for name in names}
+    )
 
 
-def judge_quality(docs: DataFrame, most_distance: float = 7.0, least_documents: int = 50) -> DataFrame:
-    """For every row: ``doc_id``, its counts, ``base_failed``, ``kept``, and its ``distance`` from the ordinary.
+def judge_quality(docs: DataFrame, most_distance: float = 7.0, most_language_distance: float = math.inf) -> DataFrame:
+    """For every row: ``doc_id``, its counts, ``base_failed``, ``kept``, ``distance`` and ``language_distance``.
 
-    A row is kept when it passes the base rules and its distance is at most ``most_distance``. It is compared
-    with the rows of its ``lang`` and ``source`` that pass the base rules; if those are fewer than
-    ``least_documents``, with those of its language, and then with the corpus. In a corpus that is smaller
-    still, the distance is null and the base rules decide. A null language or source is a value like any
-    other, a null text has no words, repeated rows all count, and other columns are ignored.
+    A row is kept when it passes the base rules and neither distance exceeds its limit. ``distance`` is from the
+    rows of its ``lang`` and ``source`` that pass the base rules, and ``language_distance`` from those of its
+    language. A large source of nothing but junk is ordinary in its own eyes, and shows only in the second.
+
+    A null language or source is a value like any other. A null or empty text has no words, fails, and has
+    no distance. A very long text is counted whole. Repeated rows all count, equally distant rows share
+    their verdict, other columns are ignored, and an empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     statistics = text_statistics(docs).withColumn("vector", _vector()).checkpoint()
     levels = [F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]")]
     vectors = statistics.where(~F.col("base_failed")).select(F.explode(F.array(*levels)).alias("population"), "vector")
-    estimates = fit_estimates(vectors, least_documents)
 
-    # The corpus has one estimate, which goes into the plan; the finer ones replace it where they exist.
-    overall = estimates.where(F.col("population") == levels[-1]).first()
-    judged = statistics.withColumns({
-        name: F.lit(overall and overall[name]).cast("array<double>") for name in ("centre", "precision")
-    })
-    finer = estimates.toDF("population", "own_centre", "own_precision")
-    for level in reversed(levels[:-1]):
-        judged = (
-            judged.withColumn("population", level)
-            .join(finer, "population", "left")
-            .withColumns({name: F.coalesce(f"own_{name}", name) for name in ("centre", "precision")})
-            .drop("own_centre", "own_precision")
-        )
+    key = F.from_json("population", "array<string>")
+    fitted = fit_estimates(vectors).withColumn("parent", F.to_json(F.filter(key, lambda _, i: i + 1 < F.size(key))))
+    counts = dict(fitted.groupBy(F.size(key)).count().collect())
+    estimates = fitted.where(F.size(key) == 0)
+    for level in (1, 2):
+        estimates = _shrunk(fitted.where(F.size(key) == level), _checked(estimates, counts.get(level - 1, 0)))
+    estimates = _checked(estimates.checkpoint(), counts.get(2, 0))
 
-    steadiness = F.least(F.col("n_words") / STEADY_WORDS, F.lit(1.0))
-    distance = F.when(~F.col("base_failed") & F.col("centre").isNotNull(), F.sqrt(_squared_distance() * steadiness))
-    kept = ~F.col("base_failed") & (F.zeroifnull("distance") <= most_distance)
-    return judged.withColumn("distance", F.round(distance, 3)).select(
-        "doc_id", *_BASE_COUNTS, "base_failed", kept.alias("kept"), "distance"
+    def distance(*estimate: str) -> Column:
+        steadiness = F.least(F.col("n_words") / STEADY_WORDS, F.lit(1.0))
+        return F.when(~F.col("base_failed"), F.round(F.sqrt(_squared_distance(*estimate) * steadiness), 3))
+
+    is_ordinary = (F.col("distance") <= most_distance) & (F.col("language_distance") <= most_language_distance)
+    return (
+        statistics.withColumn("population", levels[0])
+        .join(estimates, "population", "left")
+        .withColumns({"distance": distance(), "language_distance": distance("wider_centre", "wider_precision")})
+        .withColumn("kept", ~F.col("base_failed") & is_ordinary)
+        .select("doc_id", *_BASE_COUNTS, "base_failed", "kept", "distance", "language_distance")
     )
 
 
