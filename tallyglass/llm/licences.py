@@ -53,7 +53,13 @@ def _version(number: str) -> str:
     return " " + number.removesuffix(".0").replace(".", r"\.") + r"(?![.\d])"
 
 
+def _abbreviation(name: str) -> str:
+    """A name that is also an institution's, and means a licence only where nothing else follows it."""
+    return rf"{name}(?= licens| or | and |$)|(?<=under |^ license |identifier ){name}"
+
+
 # The licences that one sentence can declare by name: the SPDX identifier, and the name as it is normalised.
+# A name without a version has no such identifier and gets one of its own. Longer names come first.
 NAMES = {
     **{
         f"{family}-{version}-{reach}": f"{family.lower()}{_OF_PUBLISHER}{_version(version)}{ending}"
@@ -74,19 +80,27 @@ NAMES = {
     "BSD-3-Clause": "(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
     "BSD-2-Clause": "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "BSL-1.0": "boost software license",
-    "MIT": "(?:mit licensed?|(?<=under |the |or |and |license |identifier )mit)",
-    "ISC": "isc",
+    "MIT": _abbreviation("mit"),
+    "ISC": _abbreviation("isc"),
     "Zlib": "zlib license",
     "Unlicense": "unlicense",
+    **{f"LicenseRef-{family}": family.lower() for family in (*_GNU_VERSIONS, "MPL", "EPL")},
+    **{f"LicenseRef-CC-{terms}": f"cc {terms.lower().replace('-', ' ')}" for terms in _CC_TERMS},
+    "LicenseRef-Apache": _abbreviation("apache"),
+    "LicenseRef-BSD": _abbreviation("bsd"),
 }
 
-# What makes a sentence with a licence's name a declaration, and what takes that back.
-DECLARES = (
-    r"\b(?:licensed|released|distributed|published|available|provided|offered|shared|covered|governed) (?:\w+ ){0,3}?"
-    r"(?:under|by|as)\b|\b(?:under|subject to) the terms\b|^(?:spdx )?license\b|^cc(?:0| by)\b"
-    r"|^(?:the )?(?:[\w.]+ ){1,3}licensed?(?: \d|$)|^(?:[al]?gpl|gfdl|mpl|epl) \d"
+# A licence is declared when its name is the object of a grant, or a title. Here a name has become # and its number.
+_ARTICLES = r"(?: (?:the|an?|either|both|terms|and conditions|of|gnu|creative commons|permissive|open source))*"
+_NAME_LIST = rf"{_ARTICLES} #\d+(?:(?: (?:licenses?|only|or|and|at your option|under))*{_ARTICLES} #\d+)*"
+_VERB = r"(?:licensed|released|distributed|published|available|provided|offered|shared|covered|governed)"
+_GRANT = rf"(?:{_VERB}(?: \w+){{0,5}}? under|(?:licensed|released|available) as|(?:covered|governed) by)"
+DECLARATION = (
+    rf"\b(?:not|never|no longer|isn t|aren t)(?: \w+)? {_GRANT}{_NAME_LIST}"
+    rf"|((?:\b{_GRANT}|(?<!not )\b(?:under|subject to)(?= the terms)|^ (?:spdx )?license(?: identifier)?){_NAME_LIST}"
+    r"|^(?: the| gnu)? #\d+(?=(?: (?:licensed?|international|public|#\d+|\w+ \d+|\d+))*(?:$| https? | copyright ))"
+    r"|(?<! not) #\d+(?= licensed$))"
 )
-DENIES = r"\b(?:not|never|no longer|isn t|aren t) (?:\w+ )?(?:licensed|released|distributed|published|available|cover)"
 
 # The known sentences of licence texts, as they are normalised. The first that matches names the sentence.
 SENTENCES = {
@@ -128,6 +142,8 @@ RULES = (
 # A sentence ends at a stop before white space, unless a version follows it; at a colon that ends
 # a line; and at an empty line. A single line break does not end one, since licence texts are wrapped.
 _SENTENCE_END = r"[.!?](?<!\bv\.)[\"')]*\s+|:[ \t\r]*\n|\n[ \t\r#*/;-]*\n|(?<=met|restrictions): "
+# A tag such as "License: MIT" is a sentence of its own, whatever the lines around it hold.
+_TAG_LINE = r"(?m)(spdx-license-identifier:|^[^\w\n]{0,9}(?:licen[cs]e[ \t]*:|@licen[cs]e ))[ \t]*(\S.*)"
 
 
 def _is_legal(lower_case: Column) -> Column:
@@ -142,8 +158,13 @@ def _normalised(sentence: Column) -> Column:
 
 def _identifiers(sentence: Column) -> Column:
     """The identifiers of a normalised sentence: one for each licence that it declares, else that of a known text."""
-    named = [F.when(sentence.rlike(rf"\b{name}\b"), f"NAMES:{licence}") for licence, name in NAMES.items()]
-    declared = F.when(sentence.rlike(DECLARES) & ~sentence.rlike(DENIES), F.concat_ws(" ", *named))
+    marked = F.concat(F.lit(" "), sentence)
+    for number, name in enumerate(NAMES.values()):
+        marked = F.regexp_replace(marked, rf"\b(?:{name})\b", f"#{number}")
+    objects = F.array_join(F.regexp_extract_all(marked, F.lit(DECLARATION), 1), "")
+    identifiers = F.lit([f"NAMES:{licence}" for licence in NAMES])
+    named = F.transform(F.regexp_extract_all(objects, F.lit(r"#(\d+)")), lambda no: F.get(identifiers, no.cast("int")))
+    declared = F.array_join(named, " ")
     known = [F.when(sentence.rlike(text), identifier) for identifier, text in SENTENCES.items()]
     return F.split(F.coalesce(F.nullif(declared, F.lit("")), *known, F.lit(UNKNOWN)), " ")
 
@@ -161,8 +182,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """For every row: ``doc_id``, its sorted ``licenses``, its ``sentence_ids`` in order, and ``n_unknown``.
 
     ``n_unknown`` counts the sentences that sound legal but are not known, for a person to look at.
-    A null or empty text gives empty lists. Rows are judged alone, so null and repeated ids
-    do not matter, and other columns are ignored.
+    A null or empty text gives empty lists, and a very long one is scanned whole. Rows are judged alone, so
+    null ids and repeated rows do not matter. Other columns are ignored, and an empty table gives no rows.
     """
     rules = F.arrays_zip(
         F.lit([licence for licence, _ in RULES]),
@@ -171,7 +192,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     nothing = F.array().cast("array<string>")
 
     lower_case = F.col("lower_case")
-    legal_sentences = F.when(_is_legal(lower_case), F.filter(F.split(lower_case, _SENTENCE_END), _is_legal))
+    sentences = F.split(F.regexp_replace(lower_case, _TAG_LINE, "\n\n$1 $2\n\n"), _SENTENCE_END)
+    legal_sentences = F.when(_is_legal(lower_case), F.filter(sentences, _is_legal))
     sentence_ids = F.flatten(F.transform(F.transform(legal_sentences, _normalised), _identifiers))
     sequence = F.concat(F.lit("<"), F.array_join("sentence_ids", "><"), F.lit(">"))
     found = F.aggregate(rules, F.struct(sequence.alias("left"), nothing.alias("found")), _apply_rule)["found"]
