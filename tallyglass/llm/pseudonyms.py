@@ -11,12 +11,14 @@ import datetime
 import hashlib
 import ipaddress
 import math
+import os
 import re
+import secrets
 import string
 import warnings
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +28,8 @@ from tallyglass.plans.skew import spread
 
 # The session setting that holds the key. Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.tallyglass.pseudonymSecret"
-# A published key for trial runs; it protects nothing.
-TRIAL_KEY = "tallyglass trial run"
+# The environment variable that holds it otherwise.
+KEY_VARIABLE = "TALLYGLASS_PSEUDONYM_SECRET"
 
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
@@ -36,6 +38,15 @@ MONTHS = (
     "July", "August", "September", "October", "November", "December",
 )
 
+# The alphabets within which a character is replaced: digits, and Latin, Cyrillic, Greek and Chinese script.
+ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    "абвгдежзийклмнопрстуфхцчшщъыьэюя",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "".join(map(chr, range(0x4E00, 0x9FA6))),
+)
+
 # The countries whose IBANs have each length (ISO 13616).
 IBAN_COUNTRIES = {
     15: "NO",
@@ -59,15 +70,15 @@ IBAN_COUNTRIES = {
 }
 
 _ABBREVIATIONS = [month[:3] for month in MONTHS]
-_MONTH = "(?P<m>{})".format("|".join([*MONTHS, *_ABBREVIATIONS]))
+_MONTH = r"(?P<m>{})\.?".format("|".join([*MONTHS, "Sept", *_ABBREVIATIONS]))
 _DAY = r"(?P<d>\d\d?)(?P<ordinal>st|nd|rd|th)?"
 # The layouts of dates. Each names its day, month and year.
-SLASHED_DATE = r"(?P<m>\d\d?)/(?P<d>\d\d?)/(?P<y>\d{4})"
+EITHER_ORDER = (r"(?P<m>\d\d?)/(?P<d>\d\d?)/(?P<y>\d{4})", r"(?<!\d-)(?P<m>\d\d?)-(?P<d>\d\d?)-(?P<y>\d{4})(?!-\d)")
 DATE_LAYOUTS = (
     r"(?<!\d-)(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)(?!-\d)",
     r"(?P<y>\d{4})/(?P<m>\d\d?)/(?P<d>\d\d?)",
     r"(?P<d>\d\d?)\.(?P<m>\d\d?)\.(?P<y>\d{4})",
-    SLASHED_DATE,
+    *EITHER_ORDER,
     rf"{_DAY}(?: of |[ -]){_MONTH}[ -](?P<y>\d{{4}})",
     rf"{_MONTH} {_DAY},? (?P<y>\d{{4}})",
 )
@@ -77,22 +88,32 @@ _IBANS = [
     rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in IBAN_COUNTRIES.items()
 ]
+# What stands before a secret: the name that it is assigned to, or the prefix that its issuer gives it.
+_SECRET_LEAD = (
+    r"(?:[A-Za-z0-9]{1,20}_){0,3}(?i:(?:access|auth)?token|(?:client)?secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
+    r"""["']? {0,3}[=:] {0,3}["']?|Bearer |A[KS]IA(?=[A-Z0-9]{16}\b)|gh[oprsu]_|[sr]k_(?:live|test)_|xox[abps]-"""
+)
+_LETTERS = "A-Za-z0-9À-ɏΆ-ώЁ-ӿ"
 # The shapes of the candidates, by kind. Where two start at one place, the first is taken.
 SHAPES = {
-    "email": r"(?<![.%+-])[\wÀ-ɏ.%+-]{1,64}@[A-Za-z0-9À-ɏ-]{1,63}(?:\.[A-Za-z0-9À-ɏ-]{1,63}){0,8}\.[A-Za-z]{2,24}",
+    "email": (
+        rf"(?:(?<![.%+-])[{_LETTERS}_.%+-]{{1,64}}|[一-龥]{{1,8}})"
+        rf"@(?:[{_LETTERS}一-龥-]{{1,63}}\.){{1,9}}(?:[A-Za-z]{{2,24}}|[а-я]{{2,8}}|[一-龥]{{2}})"
+    ),
+    "secret": rf"(?:{_SECRET_LEAD})[\w+/-](?:[\w+/!#$%&*-]|[.@]\w){{6,250}}[\w+/-]",
     "iban": "|".join([*_IBANS, r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"]),
     "card": r"(?=2[2-7]|[3-6])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",
-    "ssn": r"\d{3}-\d{2}-\d{4}",
+    "ssn": r"\d{3}-\d{2}-\d{4}|(?<!\d )\d{3} \d{2} \d{4}(?! \d)",
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}"
-        r"|(?<!\d )\d{3} \d{3}[ -]\d{4}(?! \d)|\+[2-9]\d(?:[ .-]?\d){6,12}"
+        r"|(?<!\d )\d{3} \d{3}[ -]\d{4}(?! \d)|\+[2-9]\d(?:\d? ?\(0\))?(?:[ .-]?\d){6,12}"
     ),
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}|[23][0-9A-Fa-f]{3}(?::[0-9A-Fa-f]{0,4}){2,7}(?<![^:]:)",
     "date": re.sub(r"\?P<\w+>", "?:", "|".join(DATE_LAYOUTS)),
 }
 # A hyphen may join two values of these kinds into a range. It makes any other part of a longer number.
 _RANGED = ("ip", "date")
-_CANDIDATE = re.compile(
+CANDIDATE = re.compile(
     r"(?<!\w)(?<!\d\.)(?:{})(?!\.\d)(?=T\d\d:|\W|$)".format(
         "|".join(
             f"(?P<{kind}>{shape})" if kind in _RANGED else rf"(?<!\d-)(?P<{kind}>{shape})(?!-\d)"
@@ -102,7 +123,7 @@ _CANDIDATE = re.compile(
     re.ASCII,
 )
 # Every candidate holds one of these characters, at most so far from its start and from its end.
-_CLUES, _REACH = re.compile(r"[0-9@]"), 700
+_CLUES, _REACH = re.compile(r"[0-9@=]"), 700
 
 # Takes a number, the size of its range and the name of its format, and gives another number of that range.
 Permutation = Callable[[int, int, str], int]
@@ -117,7 +138,9 @@ def feistel(number: int, size: int, tweak: str, *, key: bytes, reverse: bool = F
     side = math.isqrt(size - 1) + 1
 
     def scramble(round_no: int, half: int) -> int:
-        return int.from_bytes(hashlib.blake2b(f"{tweak}/{size}/{round_no}/{half}".encode(), key=key).digest())
+        digest = hashlib.blake2b(f"{tweak}/{size}/{round_no}/{half}".encode(), key=key).digest()
+        # Half of a long secret has more bits than one digest.
+        return int.from_bytes(digest + hashlib.shake_256(digest).digest(max(side.bit_length() // 8 - 48, 0)))
 
     while True:
         left, right = divmod(number, side)
@@ -146,9 +169,9 @@ def _permuted_digits(digits: str, permute: Permutation, tweak: str) -> str:
 
 
 def _permuted_characters(value: str, permute: Permutation, tweak: str) -> str:
-    """Permute a value among those with digits, ASCII letters and other signs in the same places. Case is kept."""
-    plain = [sign.lower() if sign.isascii() else sign for sign in value]
-    alphabets = [next((own for own in (string.digits, string.ascii_lowercase) if sign in own), sign) for sign in plain]
+    """Permute a value among those with each alphabet, and all other signs, in the same places. Case is kept."""
+    plain = [sign.lower() if sign.lower().upper() == sign else sign for sign in value]
+    alphabets = [next((own for own in ALPHABETS if sign in own), sign) for sign in plain]
     number = 0
     for sign, alphabet in zip(plain, alphabets):
         number = number * len(alphabet) + alphabet.index(sign)
@@ -202,6 +225,9 @@ def _ssn(value: str, permute: Permutation) -> str | None:
 
 def _phone(value: str, permute: Permutation) -> str | None:
     """The country stays. An area code below 200 counts only after + or in brackets, and gets another such."""
+    if (trunk := value.find("(0)")) > 0:
+        dialled = _phone(value.replace("(0)", ""), permute)
+        return f"{dialled[:trunk]}(0){dialled[trunk:]}"
     digits = _digits(value)
     if value[0] == "+" and digits[0] != "1":
         return _with_digits(value, digits[:2] + _permuted_digits(digits[2:], permute, f"phone {digits[:2]}"))
@@ -223,9 +249,9 @@ def _ip(value: str, permute: Permutation) -> str | None:
 
 
 def _date(value: str, permute: Permutation) -> str | None:
-    """With slashes the month comes first, unless the first number is over 12; such a date gets another of its sort."""
+    """In 1/2/2000 and 1-2-2000 the month comes first. With over 12 there, a date gets another of its sort."""
     parts = next(filter(None, (re.fullmatch(layout, value) for layout in DATE_LAYOUTS)))
-    is_day_first = parts.re.pattern == SLASHED_DATE and int(parts["m"]) > 12
+    is_day_first = parts.re.pattern in EITHER_ORDER and int(parts["m"]) > 12
     d, m, least_day = ("m", "d", 13) if is_day_first else ("d", "m", 1)
     is_named = parts[m].isalpha()
     month = _ABBREVIATIONS.index(parts[m][:3]) + 1 if is_named else int(parts[m])
@@ -259,20 +285,32 @@ def _email(value: str, permute: Permutation) -> str:
     return f"{_permuted_characters(mailbox, permute, f'email {domain.lower()}')}@{domain}"
 
 
-_PSEUDONYM = {"email": _email, "iban": _iban, "card": _card, "ssn": _ssn, "phone": _phone, "ip": _ip, "date": _date}
+def _secret(value: str, permute: Permutation) -> str | None:
+    """The name or prefix stays. Without a digit, only what is assigned in quotes is taken for a secret."""
+    lead = re.match(_SECRET_LEAD, value)[0]
+    secret = value.removeprefix(lead)
+    if not _digits(secret) and not ("=" in lead and lead[-1] in "\"'"):
+        return None
+    return lead + _permuted_characters(secret, permute, "secret")
+
+
+PSEUDONYMS = {
+    "email": _email, "secret": _secret, "iban": _iban, "card": _card,
+    "ssn": _ssn, "phone": _phone, "ip": _ip, "date": _date,
+}
 
 
 def _replace_values(text: str, permute: Permutation) -> tuple[str, Counter]:
-    """A text with its pseudonyms, and their number by kind. Only the surroundings of digits and @ are searched."""
+    """A text with its pseudonyms, and their number by kind. Only the surroundings of digits, @ and = are searched."""
     parts, counts, copied, searched = [], Counter(), 0, 0
     while clue := _CLUES.search(text, searched):
-        found = _CANDIDATE.search(text, max(searched, clue.start() - _REACH, copied), clue.start() + 2 * _REACH)
+        found = CANDIDATE.search(text, max(searched, clue.start() - _REACH, copied), clue.start() + 2 * _REACH)
         if found is None or found.start() > clue.start() + _REACH:
             searched = clue.start() + _REACH
             continue
         # A candidate that fails validation may overlap one that passes.
         searched = found.start() + 1
-        if (pseudonym := _PSEUDONYM[found.lastgroup](found[0], permute)) is not None:
+        if (pseudonym := PSEUDONYMS[found.lastgroup](found[0], permute)) is not None:
             parts += [text[copied : found.start()], pseudonym]
             counts[found.lastgroup] += 1
             searched = copied = found.end()
@@ -282,11 +320,14 @@ def _replace_values(text: str, permute: Permutation) -> tuple[str, Counter]:
 def pseudonymise(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
     """Replace the personal data in ``text``, and add ``pii_counts``, a map from each kind found to its number.
 
-    The kinds are e-mail addresses, IBANs, card, social security and phone numbers, IP addresses, and
-    dates from 1900 to 2099. What fails validation stays. With ``reverse`` the same key restores the values,
+    The kinds are e-mail addresses, passwords and access keys, IBANs, card, social security and phone numbers, IP
+    addresses, and dates from 1900 to 2099. What fails validation stays.
+    With ``reverse`` the same key restores the values,
     in their old spelling as far as the pseudonym shows it: "May" does not say whether it is abbreviated,
     nor "12/25" whether it is padded. A card inside a longer run of digit groups may not be found again.
-    A null text stays null. Rows are treated alone and other columns are kept, but for an earlier ``pii_counts``.
+
+    A null text stays null, and a very long one is searched whole. Rows are treated alone, so repeated ones stay
+    equal. Other columns are kept, but for an earlier ``pii_counts``, and an empty table gives no rows.
     """
     if not key:
         raise ValueError("the key is empty")
@@ -299,7 +340,7 @@ def pseudonymise(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
             results = [(None, {}) if text is None else _replace_values(text, permute) for text in texts.to_pylist()]
             yield pa.array([{"text": text, "counts": sorted(counts.items())} for text, counts in results], result_type)
 
-    # Texts without a digit or an @ never leave the JVM.
+    # Texts without a clue never leave the JVM.
     replaced = replace(F.when(F.col("text").rlike(_CLUES.pattern), F.make_valid_utf8("text")))
     return docs.withColumn("pii_counts", replaced).withColumns({
         "text": F.coalesce("pii_counts.text", "text"),
@@ -307,19 +348,30 @@ def pseudonymise(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
     })
 
 
-def session_key(spark: SparkSession) -> str:
-    """The key in the session's settings; without one, a warning and the published key for trial runs."""
-    key = spark.conf.get(KEY_SETTING, None)
-    if not key:
-        warnings.warn(f"{KEY_SETTING} is not set, so anyone can reverse these pseudonyms", stacklevel=2)
-    return key or TRIAL_KEY
+@cache
+def _throwaway_key() -> str:
+    return secrets.token_hex(32)
+
+
+def session_key(spark: SparkSession, *, required: bool) -> str:
+    """The key in the session's settings or in the environment.
+
+    Without one this raises an error if it is ``required``. Otherwise it warns and gives a random key that is lost
+    with the process, so that the pseudonyms are safe, but cannot be reversed or matched with another run's.
+    """
+    if key := spark.conf.get(KEY_SETTING, None) or os.environ.get(KEY_VARIABLE):
+        return key
+    if required:
+        raise ValueError(f"set {KEY_SETTING} or {KEY_VARIABLE} to the secret for the pseudonyms")
+    warnings.warn(f"{KEY_SETTING} is not set, so these pseudonyms hold for this run only", stacklevel=2)
+    return _throwaway_key()
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every document of a data folder with pseudonyms, and how many values were replaced."""
     docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
     total = F.aggregate(F.map_values("pii_counts"), F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-    return pseudonymise(docs, session_key(spark)).select(
+    return pseudonymise(docs, session_key(spark, required=True)).select(
         "doc_id",
         "text",
         total.alias("n_replaced"),

@@ -3,6 +3,8 @@
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pytest
+
 import corpus_pipeline
 from tallyglass.llm.pseudonyms import KEY_SETTING
 from tests.llm.conftest import documents_of, prose
@@ -38,5 +40,23 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_rest(spark, tmp_path, o
     assert sorted({row.doc_id for row in layout.collect()}) == finally_kept
 
 
+@pytest.mark.parametrize("name, dropped", [
+    ("quality_rules", [None, None, 1, 2, 3, 4, 5, 8, 10, 11, 2**62]),
+    ("near_duplicates", [None, None, 5, 6, 7, 7]),
+    ("decontamination", [None, None, 6, 6]),
+    ("pii", []),
+    ("packing", []),
+])
+def test_each_stage_alone_copes_with_odd_rows_and_with_none(spark, tmp_path, odd_rows, name, dropped):
+    folder = data_folder(tmp_path, benchmark=("item_id bigint, text string", [(1, prose(2, 30))]))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    with settings(spark, {KEY_SETTING: "made-up key"}):
+        result, nothing = (stage(spark, documents_of(spark, rows), folder) for rows in (odd_rows, []))
+    kept = [row.doc_id for row in result.collect() if name != "packing" or row.piece == 0]
+    assert sorted(kept + dropped, key=str) == sorted((doc_id for doc_id, _ in odd_rows), key=str)
+    assert name == "packing" or tuple(result.columns) == corpus_pipeline.COLUMNS
+    assert nothing.count() == 0
+
+
 def test_no_documents(spark, tmp_path):
     assert run_on(spark, tmp_path, []).count() == 0

@@ -1,6 +1,8 @@
 """Quality verdicts, licences and pseudonyms. All people, numbers and keys here are made up for the tests."""
 
 import datetime
+import hashlib
+import random
 import re
 from functools import partial
 
@@ -28,7 +30,7 @@ MIT_NOTICE = "The above copyright notice and this permission notice shall be inc
 def test_verdicts_agree_with_labels_that_the_estimates_never_saw(spark, data_dir, corpus):
     found = tuples(quality.document_quality(spark, data_dir))
     assert_rows([row[:7] for row in found], [(doc_id, *brute_force.base_statistics(text)) for doc_id, text in corpus])
-    assert not any(failed and kept for *_, failed, kept, _ in found)
+    assert not any(failed and kept for *_, failed, kept, _, _ in found)
     labels = {row["doc_id"]: row["quality"] for row in read_rows(data_dir, "labels")}
     junk, clean = ([row[7] for row in found if not row[6] and labels.get(row[0]) == label] for label in (0, 1))
     assert np.mean(clean) >= 0.99 and np.mean(junk) <= 0.1
@@ -39,7 +41,7 @@ def test_the_estimate_ignores_a_third_of_outliers(spark):
     mixing = np.eye(size) + 0.5 * np.eye(size, k=1)
     vectors = np.vstack([chance.normal(size=(4000, size)) @ mixing, chance.normal(12, 1, size=(2000, size))])
     rows = table(spark, "population string, vector array<double>", [("all", vector) for vector in vectors.tolist()])
-    ((_, centre, upper),) = quality.fit_estimates(rows).collect()
+    ((_, centre, upper, _),) = quality.fit_estimates(rows).collect()
     precision = np.zeros((size, size))
     precision[np.triu_indices(size)] = precision.T[np.triu_indices(size)] = upper
     assert np.abs(centre).max() < 0.15
@@ -56,9 +58,38 @@ def test_a_document_is_judged_among_its_own_source_and_odd_rows_get_a_verdict(sp
     assert {row[0] for row in found if not row[6] and not row[7]} == {400, 402}
 
 
-def test_without_enough_documents_the_base_rules_decide(spark):
+def test_a_lone_document_is_its_own_measure(spark):
     found = quality.judge_quality(documents_of(spark, [(1, prose(1, 19)), (2, prose(1, 20))]))
-    assert_rows(found.select("doc_id", "kept", "distance"), [(1, False, None), (2, True, None)])
+    assert_rows(found.select("doc_id", "kept", "distance"), [(1, False, None), (2, True, 0.0)])
+
+
+def test_distances_and_verdicts_equal_those_of_plain_concentration_steps(spark, data_dir):
+    rows = [(row["doc_id"], row["text"], row["lang"], row["source"]) for row in read_rows(data_dir, "documents")]
+    tolerances, factor = list(quality.TOLERANCES.values()), quality.consistency_factor(0.5)
+    expected = brute_force.quality_distances(rows, tolerances, factor, quality.PRIOR_DOCUMENTS)
+    found = quality.document_quality(spark, data_dir).where("NOT base_failed").collect()
+    assert {row.doc_id: row.kept for row in found} == {doc_id: own[1] <= 7 for doc_id, own in expected.items()}
+    # Spark sums narrow bands of distance where the plain version sorts, so a small group may end on another half.
+    plain = np.array([expected[row.doc_id] for row in found])
+    gaps = np.abs(plain - [[row.language_distance, row.distance] for row in found])
+    assert gaps.mean() < 0.03 and (gaps < 0.4 + 0.05 * plain).all()
+
+
+def test_one_more_document_changes_a_source_s_distances_only_a_little(spark):
+    rows = [(no, prose(no, 120), "en", "prose") for no in range(300)]
+    sizes = (1, 5, 9, 10, 49, 50)
+    rows += [(1000 * n + no, prose(no, 120).replace(" ", "## "), "en", f"junk {n}") for n in sizes for no in range(n)]
+    found = {row.doc_id: row for row in quality.judge_quality(documents_of(spark, rows)).collect()}
+    distances = [found[1000 * size].distance for size in sizes]
+    assert distances == sorted(distances, reverse=True) and distances[-2] < 1.05 * distances[-1]
+    assert [found[49_000 + no].kept for no in range(49)] == [found[50_000 + no].kept for no in range(49)]
+    assert all((row.language_distance > 7) == (doc_id >= 1000) for doc_id, row in found.items())
+
+
+def test_junk_is_rejected_in_a_corpus_of_six(spark):
+    rows = [(no, prose(no, 120).replace(" ", "## " if no == 5 else " ")) for no in range(6)]
+    found = quality.judge_quality(documents_of(spark, rows))
+    assert_rows(found.select("doc_id", "kept"), [(no, no < 5) for no in range(6)])
 
 
 def test_licences_are_recognised_from_their_sentences_in_order(spark, odd_rows):
@@ -77,6 +108,15 @@ def test_licences_are_recognised_from_their_sentences_in_order(spark, odd_rows):
         "Text is available under Creative Commons Attribution-NonCommercial-ShareAlike 4.0.": ["CC-BY-NC-SA-4.0"],
         "This is not licensed under the MIT License.": [],
         "We compared the MIT license with others, and a pilot lost their licence.": [],
+        "// main.c\n// SPDX-License-Identifier: MIT\nint main;": ["MIT"],
+        "#!/bin/sh\n# Copyright 2020 Nobody\n# SPDX-License-Identifier: GPL-2.0-only OR ISC": ["GPL-2.0-only", "ISC"],
+        "Author: Nobody\nLicense: MIT\nVersion: 3": ["MIT"],
+        "The MIT License (MIT)\n\nCopyright 2020 Nobody": ["MIT"],
+        "Copyright 2020, published by the MIT Press": [],
+        "Provided by the MIT Media Lab, all rights reserved": ["LicenseRef-All-Rights-Reserved"],
+        "Licensed under the GPL v3 and not under the MIT License": ["GPL-3.0-only"],
+        "Licensed under the GPL": ["LicenseRef-GPL"],
+        "Licensed under CC BY-SA": ["LicenseRef-CC-BY-SA"],
         f"{prose(1, 50_000)}\nLicensed under CC BY 4.0": ["CC-BY-4.0"],
     }
     found = licences.scan_licences(documents_of(spark, odd_rows + list(enumerate(cases, 100))))
@@ -85,6 +125,35 @@ def test_licences_are_recognised_from_their_sentences_in_order(spark, odd_rows):
     assert not any(word in plan_of(found) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_random_sequences_of_sentences_equal_a_plain_matching_of_the_rules(spark):
+    sentences = {
+        "MIT_GRANT": MIT_GRANT,
+        "MIT_NOTICE": MIT_NOTICE,
+        "BSD_GRANT": "Redistribution and use in source and binary forms, with or without modification, are permitted.",
+        "BSD_SOURCE": "Redistributions of source code must retain the above copyright notice.",
+        "BSD_BINARY": "Redistributions in binary form must reproduce the above copyright notice.",
+        "BSD_ENDORSEMENT": ENDORSEMENT[6:],
+        "AS_IS": 'The software is provided "as is", without warranty of any kind.',
+        "NAMES:MPL-2.0": "Licensed under the Mozilla Public Licence version 2.0.",
+        "UNKNOWN": "The pilot's licence was lost.",
+        None: "It rained.",
+    }
+    runs = [[name] for name in sentences] + [list(run) for _, run in licences.RULES if set(run) <= set(sentences)]
+    chance, rows, expected = random.Random(0), [], []
+    for doc_id in range(150):
+        drawn = [name for run in chance.choices(runs, k=chance.randrange(5)) for name in run]
+        words = " ".join(sentences[name] for name in drawn).split()
+        rows.append((doc_id, "".join(word + chance.choice([" "] * 9 + ["\n", "\n * ", "  "]) for word in words)))
+        left, found = [name for name in drawn if name], set()
+        for licence, run in licences.RULES:
+            for start in range(len(left)):
+                if tuple(left[start : start + len(run)]) == run:
+                    left[start : start + len(run)] = [""] * len(run)
+                    found.add(licence)
+        expected.append((doc_id, sorted(found), [name for name in drawn if name], drawn.count("UNKNOWN")))
+    assert_rows(licences.scan_licences(documents_of(spark, rows)), expected)
+
+
 def test_every_licence_line_of_the_corpus_is_found(spark, data_dir, corpus):
     lines = {
         "Apache-2.0": "Apache License", "CC-BY-NC-4.0": "CC BY-NC", "GPL-3.0-only": "General Public",
@@ -107,11 +176,13 @@ def test_pseudonyms_keep_format_validity_and_links_and_can_be_reversed(spark, od
         "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"],
         "phone": ["+1 (415) 555-0100", "415.555.0100"],
         "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
-        "ssn": ["078-05-1120"],
+        "ssn": ["078-05-1120", "078 05 1120"],
         "email": ["Jo.Doe7@example.org", "jo.doe7@example.org"],
         "date": ["2024-02-29", "2024/02/29"],
     }
     others = [("ip", "192.0.2.1"), ("phone", "+44 20 7946 0958"), ("date", "29/02/2024"), ("date", "March 5, 1980")]
+    others += [("date", "12-03-1985"), ("date", "Jan. 5, 1990"), ("email", "Иван@пример.рф"), ("email", "张三@example.cn")]
+    others += [("secret", 'token = "MadeUpMadeUp"'), ("secret", "DB_PASSWORD: made-up-1"), ("secret", "Bearer " + "a1" * 120)]
     values = [(kind, value) for kind, spellings in same_values.items() for value in spellings] + others
     invalid = "4111111111111112 2023-02-29 256.1.1.1 1.2.3.4.5 666-12-3456 GB00WEST12345698765432 x4111111111111111"
     rows = [(no, f"{'7 ' * 17 * no}see {value}.") for no, (_, value) in enumerate(values, 100)]
@@ -139,6 +210,7 @@ def test_values_are_replaced_whatever_stands_next_to_them(spark):
         ("order 5000 {}", "4111 1111 1111 1111"),
         ("{} 12/27", "2223 0031 2200 3222"),
         ("call {} now", "415 555 0100"),
+        ("born {}.", "5 Sept 1990"),
         ("{0}-{0}", "192.0.2.1"),
         ("{0}-{0}", "01.02.2020"),
         ("from {}: refused", "2001:db8::1"),
@@ -150,6 +222,42 @@ def test_values_are_replaced_whatever_stands_next_to_them(spark):
         assert found[2 * no][:6] != value[:6] and found[2 * no + 1] == setting.format(found[2 * no])
 
 
+def test_a_trunk_prefix_does_not_change_a_phone_number_s_pseudonym(spark):
+    rows = [(0, "+44 20 7946 0958"), (1, "+44 (0)20 7946 0958")]
+    found = dict(tuples(pseudonyms.pseudonymise(documents_of(spark, rows), "made-up key").select("doc_id", "text")))
+    assert rows[0][1] != found[0] == found[1].replace("+44 (0)", "+44 ")
+
+
+def test_searching_near_clues_equals_trying_every_place(spark):
+    values = ["4111 1111 1111 1111", "4111", "March 5, 1980", "x" * 60 + "@" + "y" * 60 + ".org", "1.2.3.4", "=", "7"]
+    values += ['api_key="' + "MadeUp" * 40 + '"', "GB82 WEST 1234 5698 7654 32", "078-05-1120", "2023-02-29"]
+    chance = random.Random(0)
+    texts = [
+        "".join(f"{prose(no, 300)[: chance.choice([0, 3, 640, 690, 1350])]} {chance.choice(values)} " for _ in range(9))
+        for no in range(60)
+    ]
+    permute = partial(pseudonyms.feistel, key=hashlib.sha256(b"made-up key").digest())
+
+    def replaced(text):
+        result, place = "", 0
+        while place < len(text):
+            found = pseudonyms.CANDIDATE.match(text, place)
+            pseudonym = found and pseudonyms.PSEUDONYMS[found.lastgroup](found[0], permute)
+            result, place = result + (pseudonym or text[place]), found.end() if pseudonym else place + 1
+        return result
+
+    found = pseudonyms.pseudonymise(documents_of(spark, list(enumerate(texts))), "made-up key")
+    assert_rows(found.select("doc_id", "text"), enumerate(map(replaced, texts)))
+
+
+def test_without_a_secret_no_known_key_is_used(spark, data_dir, monkeypatch):
+    monkeypatch.delenv(pseudonyms.KEY_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="secret"):
+        pseudonyms.pseudonymised_documents(spark, data_dir)
+    with pytest.warns(UserWarning, match="this run only"):
+        assert re.fullmatch("[0-9a-f]{64}", pseudonyms.session_key(spark, required=False))
+
+
 def test_a_date_gets_one_pseudonym_in_all_its_spellings(spark):
     def spellings(day):
         d, m, y, name = day.day, day.month, day.year, pseudonyms.MONTHS[day.month - 1]
@@ -169,7 +277,7 @@ def test_a_date_gets_one_pseudonym_in_all_its_spellings(spark):
 
 
 def test_no_personal_value_of_the_corpus_is_left(spark, data_dir, corpus):
-    personal = re.compile(r"[a-z]+\.\d\d@|\+1 \(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b4\d{15}")
+    personal = re.compile(r'[a-z]+\.\d\d@|\+1 \(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|\b4\d{15}|= "\w{40}"')
     with settings(spark, {pseudonyms.KEY_SETTING: "made-up key"}):
         found = dict(tuples(pseudonyms.pseudonymised_documents(spark, data_dir).select("doc_id", "text")))
     for doc_id, text in corpus:
