@@ -2,21 +2,21 @@
 
 Every run of k words is hashed, and of every w consecutive hashes the smallest is kept as a fingerprint.
 Two texts that share k + w - 1 words choose the same fingerprint inside them, so joining the fingerprints
-of documents and benchmark items misses no shared passage of that length. Each hit is then extended word
-by word to both sides, which measures the passage and discards chance collisions.
+of documents and benchmark items misses no shared passage of that length. Each hit is then extended to the
+whole windows around it, and those are looked up word for word, which discards chance collisions.
 
-Only built-in functions are used. A benchmark that is small enough is broadcast, and then no text is
-shuffled. For a larger one, a join of bare fingerprints first finds the documents that have a hit.
+Both joins are with distinct fingerprints and windows, so an instruction that a thousand items share costs a
+document no more than one item would. Only built-in functions are used. A benchmark that is small enough is
+broadcast, and then no text is shuffled. For a larger one, bare fingerprints first find the documents with a hit.
 """
 
 import string
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING
+from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, hot_key_salts
 from tallyglass.sources.storage import ensure_checkpoint_dir
 
 WINDOW_WORDS = 13
@@ -52,53 +52,52 @@ def _slide(rows: DataFrame, values: str, width: int, merge: Callable[[Column, Co
     return rows
 
 
-def winnow(texts: DataFrame, span: int, window: int) -> DataFrame:
-    """The fingerprints of ``words`` that are sure to meet every shared passage of ``span`` words.
+def winnow(texts: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """For each of the spans, the fingerprints of ``words`` that are sure to meet every shared passage so long.
 
-    Each row has the other columns of ``texts``, the ``fingerprint``, the ``position`` of its first word
-    from 1, and the words ``before`` and ``onward`` from there that a ``window`` around it can hold.
-    Of equal hashes the first is taken, so the choice depends on nothing outside the passage.
+    Each row has the columns of ``texts``, the ``span``, the ``fingerprint`` and the ``position`` of its first word
+    from 1. Of equal hashes the first is taken, so the choice depends on nothing outside the passage.
     """
-    k = (span + 1) // 2
-    w = span - k + 1
-    others = [name for name in texts.columns if name != "words"]
-
-    hashed = texts.withColumn("grams", F.transform("words", lambda word: F.xxhash64(word)))
-    hashed = _slide(hashed, "grams", k, lambda left, right: F.xxhash64(left, right))
-    # With its position in the low bits, the smallest hash also says where it is.
-    placed = F.transform("grams", lambda gram, index: F.shiftleft(gram, _POSITION_BITS).bitwiseOR(index + 1))
-    hashed = _slide(hashed.withColumn("smallest", placed), "smallest", w, lambda left, right: F.least(left, right))
-    chosen = F.filter("smallest", lambda own, index: ~own.eqNullSafe(F.get("smallest", index - 1)))
-
-    position = F.col("position")
-    reach = F.least(position - 1, F.lit(window - k))
+
+    def described(packed: Column) -> Column:
+        position = packed.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        fingerprint = F.xxhash64(F.lit(span), F.element_at("grams", position))
+        return F.struct(F.lit(span).alias("span"), fingerprint.alias("fingerprint"), position.alias("position"))
+
+    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    for span in spans:
+        k = (span + 1) // 2
+        hashed = _slide(hashed.withColumn("grams", F.col("hashes")), "grams", k, lambda a, b: F.xxhash64(a, b))
+        # With its position in the low bits, the smallest hash also says where it is.
+        placed = F.transform("grams", lambda gram, index: F.shiftleft(gram, _POSITION_BITS).bitwiseOR(index + 1))
+        hashed = _slide(hashed.withColumn("smallest", placed), "smallest", span - k + 1, lambda a, b: F.least(a, b))
+        chosen = F.filter("smallest", lambda own, index: ~own.eqNullSafe(F.get("smallest", index - 1)))
+        hashed = hashed.withColumn(f"chosen_{span}", F.transform(chosen, described))
     # An outer explode keeps Catalyst from copying these expressions into a filter of its own.
     return (
-        hashed.withColumn("chosen", chosen)
-        .select(*others, "words", "grams", F.explode_outer("chosen").alias("position"))
-        .withColumn("position", position.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int"))
-        .where(position.isNotNull())
-        .select(
-            *others,
-            F.xxhash64(F.lit(span), F.element_at("grams", position)).alias("fingerprint"),
-            "position",
-            F.slice("words", position - reach, reach).alias("before"),
-            F.slice("words", position, window).alias("onward"),
-        )
+        hashed.select(*texts.columns, F.concat(*[f"chosen_{span}" for span in spans]).alias("chosen"))
+        .select(*texts.columns, F.inline_outer("chosen"))
+        .where(F.col("position").isNotNull())
     )
 
 
-def _common_prefix(left: Column, right: Column) -> Column:
-    same = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _looked_up(rows: DataFrame, known: DataFrame, key: str, row_bytes: Column) -> DataFrame:
+    """Join rows with a stored table: by broadcast if it weighs little, and else with the rows of hot keys dealt out."""
+    most_bytes = _ROW_BYTES * int(rows.sparkSession.conf.get(BROADCAST_SETTING, BROADCAST_ROWS))
+    if known.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= most_bytes:
+        return rows.join(F.broadcast(known), key)
+    rows = rows.checkpoint()
+    salt, every_salt = hot_key_salts(rows, [key])
+    return rows.withColumn("salt", salt).join(known.withColumn("salt", every_salt), [key, "salt"]).drop("salt")
 
 
-def shared_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Where documents repeat a benchmark item: ``doc_id``, ``item_id``, and the ``first`` and ``last`` word from 1.
+def shared_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Where documents repeat a benchmark item, and which items those are.
 
-    A passage counts when it has ``window`` consecutive words of an item, or all words of a shorter item.
-    Together the rows, which may overlap, cover exactly the words of such passages. ``text_hash`` tells
-    apart rows that have the same id, or none.
+    The first table has ``doc_id`` and the ``first`` and ``last`` word from 1 of each occurrence of ``window``
+    consecutive words of an item, or of all words of a shorter item; one may be listed more than once.
+    ``text_hash`` tells apart rows that have the same id, or none. Its ``owners`` stands for all the items that
+    have those words, and the second table gives the ``item_ids`` for each such value.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -107,57 +106,83 @@ def shared_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_
     rounded = F.when(needed == window, window).otherwise(F.pow(2, F.floor(F.log2(needed + 0.5))).cast("int"))
     items = (
         benchmark.select(F.col("item_id").cast("string"), _words(_lower_case("text")).alias("words"))
-        .withColumns({"needed": needed, "span": rounded})
+        .withColumns({"needed": needed, "own_span": rounded})
         .where(F.col("needed") > 0)
     )
-    spans = sorted(row.span for row in items.select("span").distinct().collect()) or [window]
-
+    spans = sorted(row.own_span for row in items.select("own_span").distinct().collect()) or [window]
     item_prints = (
-        reduce(DataFrame.unionByName, [winnow(items.where(F.col("span") == span), span, window) for span in spans])
-        .withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-        .select("fingerprint", "item_id", "needed", "item_before", "item_onward")
-        .distinct()
+        winnow(items, spans).where(F.col("span") == F.col("own_span")).select("fingerprint", "needed").distinct()
+    ).checkpoint()
+
+    last_start = F.size("words") - F.col("needed") + 1
+    passage = F.array_join(F.slice("words", F.col("first"), F.col("needed")), " ").alias("passage")
+    passages = (
+        items.withColumn("first", F.explode(F.sequence(F.lit(1), last_start)))
+        .groupBy(passage)
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("owners", F.md5(F.to_json("item_ids")))
         .checkpoint()
     )
-    context = F.concat("item_before", "item_onward")
-    weight = F.octet_length(F.concat_ws("", "item_id", context)) + 16 * F.size(context) + 100
-    item_bytes = item_prints.agg(F.zeroifnull(F.sum(weight))).first()[0]
 
     def fingerprints(texts: DataFrame) -> DataFrame:
-        worded = texts.select("doc_id", "text_hash", _words(_lower_case("text")).alias("words"))
-        return reduce(DataFrame.unionByName, [winnow(worded, span, window) for span in spans])
+        return winnow(texts.select("doc_id", "text_hash", _words(_lower_case("text")).alias("words")), spans)
 
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_hash"))
-    if item_bytes <= _ROW_BYTES * int(spark.conf.get(BROADCAST_SETTING, BROADCAST_ROWS)):
-        hits = fingerprints(texts).join(F.broadcast(item_prints), "fingerprint")
-    else:
-        suspects = fingerprints(texts).join(item_prints, "fingerprint", "left_semi").select("text_hash")
-        suspect_texts = texts.join(suspects, "text_hash", "left_semi")
-        hits = fingerprints(suspect_texts).join(item_prints.hint("merge"), "fingerprint")
-
-    first = F.col("position") - _common_prefix(F.reverse("before"), F.reverse("item_before"))
-    last = F.col("position") + _common_prefix(F.col("onward"), F.col("item_onward")) - 1
+    print_bytes = 32
+    if print_bytes * item_prints.count() > _ROW_BYTES * int(spark.conf.get(BROADCAST_SETTING, BROADCAST_ROWS)):
+        bare = fingerprints(texts).select("text_hash", "fingerprint")
+        texts = texts.join(_looked_up(bare, item_prints, "fingerprint", F.lit(print_bytes)), "text_hash", "left_semi")
+
+    # A hit takes along only the words that a window around it can hold.
+    skipped = F.greatest(F.col("position") - window, F.lit(0))
+    hits = fingerprints(texts).withColumns({"skipped": skipped, "words": F.slice("words", skipped + 1, 2 * window - 1)})
+    position = F.col("position") - F.col("skipped")
+    extended = (
+        _looked_up(hits, item_prints, "fingerprint", F.lit(print_bytes))
+        .withColumn("first", F.explode(F.sequence(position + F.expr("(span + 1) div 2") - F.col("needed"), position)))
+        .where(F.col("first").between(1, last_start))
+        .select("doc_id", "text_hash", "needed", passage, (F.col("skipped") + F.col("first")).alias("first"))
+    )
+    found = _looked_up(extended, passages.select("passage", "owners"), "passage", F.octet_length("passage") + 64)
     return (
-        hits.select("doc_id", "text_hash", "item_id", "needed", first.alias("first"), last.alias("last"))
-        .where(F.col("last") - F.col("first") + 1 >= F.col("needed"))
-        .drop("needed")
+        found.select("doc_id", "text_hash", "owners", "first", (F.col("first") + F.col("needed") - 1).alias("last")),
+        passages.select("owners", "item_ids").distinct(),
     )
 
 
 def measure_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """For every row: ``doc_id``, ``n_words``, ``n_hit``, the sorted ``item_ids`` that it repeats, and ``contaminated``.
 
-    A to Z count as lower case. A null text has no words, and an item without words matches nothing.
-    Rows are judged by their own text, whether or not their id is null or repeated. Items that share
-    an id are listed once; one without an id hits words but is not listed. Other columns are ignored.
+    A to Z count as lower case. A null text has no words, a very long one is searched whole, and an item
+    without words matches nothing. Rows are judged by their own text, whether or not their id is null or
+    repeated. Items that share an id are listed once; one without an id hits words but is not listed.
+    Other columns are ignored. No documents give no rows, and an empty benchmark hits nothing.
     """
-    # Both sets have a bound: the document's length and the benchmark's.
-    hit_words = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
-    found = (
-        shared_passages(docs, benchmark, window)
+    passages, owners = shared_passages(docs, benchmark, window)
+    # Hit words are bits, 64 to a row, so that a document which is all benchmark makes no long list.
+    word = F.explode(F.sequence("first", "last"))
+    hit = (
+        passages.withColumn("word", word)
+        .groupBy("doc_id", "text_hash", F.shiftright("word", 6))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(word & 63))")).alias("bits"), F.collect_set("owners").alias("owners"))
         .groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
-        .agg(F.size(hit_words).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(
+            F.sum(F.bit_count("bits")).alias("n_hit"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("owners")))).alias("all_owners"),
+        )
+        .checkpoint()
+    )
+    # Documents that hit the same items have them listed once.
+    listed = (
+        hit.select("all_owners")
+        .distinct()
+        .withColumn("owners", F.explode("all_owners"))
+        .join(owners, "owners")
+        .groupBy("all_owners")
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
+        .checkpoint()
     )
+    found = _looked_up(hit, listed, "all_owners", 64 * (F.size("all_owners") + F.size("item_ids")))
     counted = docs.select(
         "doc_id",
         F.xxhash64("doc_id", "text").alias("text_hash"),

@@ -130,6 +130,16 @@ def test_every_shared_window_is_found_whatever_its_length_and_place(spark, odd_r
     assert_rows(found, brute_force.contamination(rows, items))
 
 
+def test_an_instruction_that_many_items_share_costs_no_more_than_one_item(spark):
+    instruction = prose(7, 20)
+    items = [(no, f"{instruction} {prose(no, 15)}") for no in range(100, 300)]
+    rows = [(no, f"{prose(no, 9)} {instruction} {prose(-no - 1000, 9)}") for no in range(400, 430)]
+    docs, benchmark = documents_of(spark, rows), table(spark, ITEMS, items)
+    passages, owners = contamination.shared_passages(docs, benchmark)
+    assert passages.count() < 2 * 20 * len(rows) and owners.count() <= len(items) + 10
+    assert_rows(contamination.measure_contamination(docs, benchmark), brute_force.contamination(rows, items))
+
+
 def test_empty_tables(spark):
     nothing = documents_of(spark, [])
     assert_rows(near_duplicates.near_duplicate_components(nothing), [])
