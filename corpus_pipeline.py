@@ -5,6 +5,9 @@
 Junk goes first, since that is the cheapest test and junk would otherwise stand for its clean near copies.
 Personal data is replaced after the comparisons, so that they see the texts as they were written.
 Every stage's result is stored as Parquet on shared storage, where a lost executor cannot take it away.
+
+Each stage reads very long texts whole, leaves out columns other than those of ``documents``, and gives
+no rows for an empty table. The command line runs only with a secret for the pseudonyms.
 """
 
 import argparse
@@ -12,6 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.__main__ import SETTINGS
 from tallyglass.llm.contamination import measure_contamination
 from tallyglass.llm.near_duplicates import checked_ids, near_duplicate_components
 from tallyglass.llm.pseudonyms import pseudonymise, session_key
@@ -26,6 +30,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Drop the documents that fail the base rules or are outliers of their language and source.
 
     Verdicts are by ``doc_id``: rows that share an id go if one of them is rejected, and a row without one goes.
+    Null and empty texts go, since they have too few words.
     """
     identified = docs.select(*COLUMNS).where(F.col("doc_id").isNotNull())
     rejected = judge_quality(identified).where(~F.col("kept")).select("doc_id")
@@ -36,6 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of each group of near duplicates.
 
     Of rows that share that id, the first in the order of the other columns stays. A row without an id goes.
+    Null and empty texts are like no other, and all stay.
     """
     ensure_checkpoint_dir(spark)
     identified = docs.select(*COLUMNS).where(F.col("doc_id").isNotNull())
@@ -59,7 +65,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more repeats the data folder's benchmark.
 
-    Verdicts are by ``doc_id``, as in ``drop_low_quality``.
+    Verdicts are by ``doc_id``, as in ``drop_low_quality``. Null and empty texts repeat nothing, and stay.
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     identified = docs.select(*COLUMNS).where(F.col("doc_id").isNotNull())
@@ -69,7 +75,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms under the session's key, and recount characters. A null text stays null."""
-    replaced = pseudonymise(docs.select(*COLUMNS), session_key(spark))
+    replaced = pseudonymise(docs.select(*COLUMNS), session_key(spark, required=False))
     return replaced.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 
@@ -103,5 +109,6 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new Parquet table for the layout of the sequences")
     arguments = parser.parse_args()
-    session = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    session = SparkSession.builder.config(map=SETTINGS).appName("corpus pipeline").getOrCreate()
+    session_key(session, required=True)
     run(session, arguments.data_dir).write.parquet(arguments.output)
