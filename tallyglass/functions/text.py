@@ -5,6 +5,10 @@ import re
 from json.encoder import encode_basestring
 from typing import Any
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 # The code points with the Unicode property White_Space. Spark's trim() removes only the plain space.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
@@ -14,6 +18,7 @@ WHITE_SPACE = (
 # Only half a surrogate pair is captured; it cannot be stored as UTF-8.
 _ESCAPE = re.compile(r"\\\\|\\ud[89ab]\w\w\\ud[c-f]\w\w|(\\ud[89a-f][0-9a-f]{2})", re.IGNORECASE)
 _BLANKS = re.compile(r"[ \t\n\r]*")
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def quoted(name: str) -> str:
@@ -21,6 +26,27 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def squeezed(text: Column) -> Column:
+    """The text with single spaces between its words and none around them; null when it has no words."""
+    stripped = F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(stripped != "", F.regexp_replace(stripped, r"\p{IsWhite_Space}+", " "))
+
+
+def exact_text(field: T.StructField) -> Column:
+    """A column as text that tells its values apart, so that columns of all types fit in one array."""
+    value = F.col(quoted(field.name))
+    match field.dataType:
+        case T.TimestampType():
+            return F.unix_micros(value).cast("string")
+        case T.BinaryType():
+            return F.hex(value)
+        case T.MapType():
+            return F.to_json(F.sort_array(F.map_entries(value)), _EXACT_JSON)
+        case T.ArrayType() | T.StructType():
+            return F.to_json(value, _EXACT_JSON)
+    return value.cast("string")
+
+
 def parse_json(text: str | None) -> Any:
     """Parse exactly one standard JSON value, or raise ``ValueError``.
 

@@ -2,8 +2,8 @@
 
 Markup is taken apart by regular expressions in the JVM. They never backtrack into a tag, and take
 the rest of the page for whatever is left open, so their time is linear also on broken pages. Only
-character references are decoded in Python. Extraction is by rule: it finds what a page states in
-the usual words, and nothing else.
+character references are decoded in Python. Products come from a page's structure where it has one
+(see ``listings``). All else is extracted by rule: it is found if the page states it in the usual words.
 """
 
 import html
@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.functions.text import WHITE_SPACE
+from tallyglass.functions.prices import CURRENCY, FORMER_PRICE, LEAD_IN, PRICE, REDUCTION, amount_of, currency_of
+from tallyglass.functions.text import WHITE_SPACE, squeezed
+from tallyglass.operators.listings import product_records
 from tallyglass.operators.merchants import NO_POLICY
 from tallyglass.plans.skew import spread
 
@@ -49,18 +51,8 @@ PROMPT_WORDS = {
     "payment": "pay|terms",
     "contacts": "contact|social|reach|mail",
 }
-SENTENCE_END = r"\n|(?<=[.!?]) "
-CURRENCY_SIGNS = {"$": "USD", "€": "EUR", "£": "GBP", "₹": "INR", "¥": "JPY"}
-CURRENCY_CODES = (*CURRENCY_SIGNS.values(), "AUD", "BRL", "CAD", "CHF", "MXN", "SGD")
-CURRENCY = rf"[{''.join(CURRENCY_SIGNS)}]|\b(?:{'|'.join(CURRENCY_CODES)})"
-NUMBER = r"[0-9]++(?:[.,'\xa0\u202f][0-9]++)*+"
-PRICE = rf"(?:(?:{CURRENCY})\h?{NUMBER}|(?<![0-9.,]){NUMBER}\h?(?:{CURRENCY})(?![A-Za-z]|\h?[0-9]))"
-# Whole amounts with a decimal point, such as 1,299.00, and with a decimal comma, such as 1.299,00.
-POINT_AMOUNT = r"\A(?:[0-9]{1,3}(?:,[0-9]{2,3}){0,6},[0-9]{3}|[0-9]+)(?:\.[0-9]{1,2})?\z"
-COMMA_AMOUNT = r"\A(?:[1-9][0-9]{0,2}(?:\.[0-9]{3}){1,6}|[0-9]+)(?:,[0-9]{1,2})?\z"
-LEAD_IN = r"(?:\b(?i:only|just|now|for|from|at|(?:sale )?price:?) ){0,3}"
-# A price that is no longer asked. It is replaced by a mark, which still shows that a product is meant.
-FORMER_PRICE = rf"\(?\b(?i:(?:original|regular|list) price|was|rrp|msrp|instead of):? {PRICE}\)?"
+SENTENCE_END = r"\n|(?<=[.!?])(?<!\b(?:Dr|Mr|Mrs|Ms|St|No|Rs|Jr|Mt|Vol)\.) "
+# A price that is no longer asked is replaced by a mark, which still shows that a product is meant.
 MARK = "¤"
 NO_PRICE = rf"(?i:ask us|sold out|out of stock)? ?{MARK}|(?i:price on request|call for price)"
 OFFER = rf"\G(.*?)(?:(?: ?{MARK}[ ,]{{0,3}})?{LEAD_IN}({PRICE})|{NO_PRICE})"
@@ -111,12 +103,6 @@ def decode_text(text: Column) -> Column:
     return F.array_join(pieces, "")
 
 
-def squeezed(text: Column) -> Column:
-    """The text with single spaces between its words and none around them; null when it has no words."""
-    stripped = F.btrim(text, F.lit(WHITE_SPACE))
-    return F.when(stripped != "", F.regexp_replace(stripped, r"\p{IsWhite_Space}+", " "))
-
-
 def links_in(markup: Column) -> Column:
     """The distinct link targets, decoded but not resolved, sorted."""
     written = F.array_remove(F.regexp_extract_all(markup, F.lit(f"(?i)[^<]++|{LINK}|{TAG}"), 1), "")
@@ -157,7 +143,10 @@ def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_shop_facts(pages: DataFrame) -> DataFrame:
-    """Replace each page's ``prompt``, plain ``text`` and ``links`` by what the prompt asks for; the rest is null."""
+    """Replace each page's ``prompt``, plain ``text`` and ``links`` by what the prompt asks for; the rest is null.
+
+    ``listed`` has the products that the page's structure shows. Where it is null, they are read from the text.
+    """
     asks = {part: F.col("prompt").rlike(rf"(?i)\b(?:{words})").eqNullSafe(True) for part, words in PROMPT_WORDS.items()}
     wanted = {part: asked | ~F.greatest(*asks.values()) for part, asked in asks.items()}
 
@@ -166,23 +155,15 @@ def extract_shop_facts(pages: DataFrame) -> DataFrame:
         label, price = (F.regexp_extract(offer, OFFER, group) for group in (1, 2))
         label = F.coalesce(squeezed(F.btrim(label, F.lit(WHITE_SPACE + "-–—:>|(•,;"))), F.lit(""))
         label = F.regexp_replace(label, r"\A(?:\) ?|(?:and|or) )", "")
-        currency = F.regexp_extract(price, f"({CURRENCY})", 1)
-        digits = F.regexp_replace(F.regexp_extract(price, f"({NUMBER})", 1), "[^0-9.,]", "")
-        amount = (
-            F.when(digits.rlike(POINT_AMOUNT), F.translate(digits, ",", ""))
-            .when(digits.rlike(COMMA_AMOUNT), F.translate(digits, ",.", "."))
-            .try_cast("decimal(18,2)")
-        )
-        codes = F.map_from_arrays(F.lit(list(CURRENCY_SIGNS)), F.lit(list(CURRENCY_SIGNS.values())))
         return F.struct(
             F.regexp_replace(label, VENDOR, "$1").alias("name"),
             F.nullif(F.regexp_extract(label, VENDOR, 2), F.lit("")).alias("vendor"),
-            F.concat(F.coalesce(codes[currency], currency), F.lit(" "), amount).alias("price"),
+            F.concat(currency_of(price), F.lit(" "), amount_of(price)).alias("price"),
         )
 
     # A line that begins with a price belongs to the block before it.
     lines = F.regexp_replace(F.regexp_replace("text", r"[^\S\n]+", " "), r" ?\n\s*", "\n")
-    marked = F.regexp_replace(F.replace(lines, F.lit(MARK), F.lit("")), FORMER_PRICE, MARK)
+    marked = F.regexp_replace(F.regexp_replace(lines, f"{MARK}|{PRICE} {REDUCTION}", ""), FORMER_PRICE, MARK)
     continuation = rf"{MARK}|{LEAD_IN}{PRICE} ?(?:{MARK}|\n|\z)|(?:by|(?i:brand|vendor):) "
     paired = F.regexp_replace(marked, rf"\n(?={continuation})", " ")
     priced = F.filter(F.split(paired, SENTENCE_END), lambda sentence: sentence.rlike(f"{CURRENCY}|{NO_PRICE}"))
@@ -210,9 +191,9 @@ def extract_shop_facts(pages: DataFrame) -> DataFrame:
     return (
         pages.fillna("", ["text"])
         .withColumn("sentences", F.split("text", SENTENCE_END))
-        .withColumn("products", F.when(wanted["products"], F.array_distinct(products)))
+        .withColumn("products", F.when(wanted["products"], F.array_distinct(F.coalesce("listed", products))))
         .select(
-            *pages.drop("prompt", "text", "links").columns,
+            *pages.drop("prompt", "text", "links", "listed").columns,
             F.col("products.name").alias("product_names"),
             F.col("products.vendor").alias("product_vendors"),
             F.col("products.price").alias("product_prices"),
@@ -243,7 +224,18 @@ def page_product_extraction(spark: SparkSession, data_dir: str, *, prompt: str =
             links_in(F.col("markup")).alias("links"),
         )
     )
-    return extract_shop_facts(texts)
+    offer = F.struct("name", "vendor", F.concat_ws(" ", "currency", "price").alias("price"))
+    # A line may name several products, which the reading of sentences finds.
+    listings = (
+        product_records(pages)
+        .groupBy("page_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("place", offer.alias("offer"))))["offer"].alias("listed"),
+            F.bool_and(F.col("method") == "line").alias("is_prose"),
+        )
+        .where(~F.col("is_prose"))
+    )
+    return extract_shop_facts(texts.join(listings.drop("is_prose"), "page_id", "left"))
 
 
 def shop_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +247,7 @@ def shop_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("user_prompt").alias("prompt"),
         F.regexp_replace("page_text", "[*#`]", "").alias("text"),
         F.regexp_extract_all("page_text", F.lit(MARKDOWN_LINK), 0).alias("links"),
+        F.lit(None).alias("listed"),
     )
     # Copies are dropped last, when the pages have shrunk to their facts.
     return extract_shop_facts(texts).distinct()

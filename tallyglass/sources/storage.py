@@ -129,15 +129,52 @@ def current_folders(spark: SparkSession, table: str, partitions: Collection | No
     return [folder for value, folder in newest.items() if value in wanted]
 
 
+def version_number(folder: str) -> int:
+    return int(folder.rsplit("/", 1)[1][:10])
+
+
 def next_version(spark: SparkSession, table: str, load: str | None = None) -> str | None:
     """The folder for the next version of a versioned table; None when a load of that name is in it already."""
     name = folder_name(load) if load else ""
     if load and find_paths(spark, f"{table}/{'[0-9]' * 10}-{name}/_SUCCESS"):
         return None
-    numbers = [int(path.rsplit("/", 1)[1][:10]) for path in find_paths(spark, f"{table}/{'[0-9]' * 10}-*")]
+    numbers = map(version_number, find_paths(spark, f"{table}/{'[0-9]' * 10}-*"))
     return f"{table}/{max(numbers, default=0) + 1:010d}-{name}"
 
 
+def write_version(rows: DataFrame, table: str) -> DataFrame:
+    """Replace a whole table by writing its next version, and return that as stored. Nothing is deleted."""
+    version = next_version(rows.sparkSession, table)
+    rows.write.parquet(version)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version)
+
+
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """The newest complete version of a table that is replaced as a whole; None if there is none."""
+    markers = find_paths(spark, f"{table}/*/_SUCCESS")
+    return markers[-1].removesuffix("/_SUCCESS") if markers else None
+
+
+def dataset_files(spark: SparkSession, dataset: str) -> DataFrame:
+    """The ``path`` and ``length`` of a dataset's files, and a ``stamp`` that changes with a file. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(find_paths(spark, dataset))
+    return files.select("path", "length", F.xxhash64("path", "length", "modificationTime").alias("stamp"))
+
+
+def data_version(spark: SparkSession, dataset: str) -> str:
+    """A fingerprint of the names, sizes and times of a dataset's files."""
+    count, digest = dataset_files(spark, dataset).agg(F.count("*"), F.bit_xor("stamp")).first()
+    return f"{count}-{(digest or 0) % 2**64:016x}"
+
+
+def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a folder that this run has written its final name, which must still be free."""
+    (file_system, source), (_, target) = _hadoop_path(spark, draft), _hadoop_path(spark, path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise FileExistsError(f"{draft} could not be moved to {path}")
+
+
 def delta_folders(spark: SparkSession, table: str) -> list[str]:
     """The complete deltas of a table that no compaction has replaced, oldest first."""
     live: list[str] = []
