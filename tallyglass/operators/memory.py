@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.embedding import with_hashed_embedding
 from tallyglass.functions.text import WHITE_SPACE
 from tallyglass.operators.conversations import NOTHING, RECENT_EVENTS
+from tallyglass.plans import quantised_index
 from tallyglass.plans.neighbours import nearest_neighbours
 from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, block_number, hot_key_salts, running_totals
 from tallyglass.plans.vector_index import CENTRES, build_index, extend_index, search_index
@@ -425,13 +426,14 @@ def memory_approx_neighbours(
 ) -> DataFrame:
     """Find about the most similar memories of the whole store for each question, however far, with their true cosine.
 
-    The index at ``output`` is reused and brought up to date if there is one.
+    The index at ``output`` is reused if there is one, and follows the memories that were added, changed or removed.
     """
     index = output or new_folder(spark, "memory-index")
-    extend_index(spark.read.schema(MEMORIES).parquet(f"{data_dir}/memories.parquet"), index)
+    quantised_index.sync_index(spark.read.schema(MEMORIES).parquet(f"{data_dir}/memories.parquet"), index)
     requests = spark.read.parquet(f"{data_dir}/chat_requests.parquet")
-    found = search_memories(spark, index, requests, probes=probes, k=k, min_cosine=-2.0)
-    return found.select("request_id", "place", "memory_id", "cosine")
+    questions = requests.select(F.col("request_id").alias("id"), "embedding").dropDuplicates(["id"])
+    found = quantised_index.search_index(questions, index, k, probes=probes)
+    return found.withColumnsRenamed({"query_id": "request_id", "item_id": "memory_id"})
 
 
 def upsert_statements(table: str, staging: str) -> tuple[str, str, str]:

@@ -46,6 +46,12 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[Column, float]:
     return key_hash.isin(list(hot)), sum(hot.values()) / fraction
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """A narrow table of at most ``count`` rows, marked for a broadcast if those are few and else for a shuffle."""
+    is_small = count <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, BROADCAST_ROWS))
+    return rows.hint("broadcast" if is_small else "merge")
+
+
 def hot_key_salts(df: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
     """Two salt columns for a join on ``keys``: one for ``df``, and one for a side with few rows per key.
 

@@ -1,9 +1,11 @@
 """A stored index for cosine search: lists of similar vectors, of which a query reads only the nearest few.
 
-An index is a folder with these tables::
+The number of lists is given, and within the probed ones the search is exact. For a table that keeps growing
+or changing, see ``quantised_index``. An index is a folder with these tables::
 
     centres     list_no and centre, of length 1; written last when an index is built
     lists       the indexed rows, with one partition for each list_no
+    sizes       after every load, the rows of each list and the number of lists that a search should probe
     searches    for every search, the lists probed and the share of all pairs that it compared
 
 Rows and queries have a unique ``id`` and an ``embedding``. Null and all-zero embeddings have no direction
@@ -15,28 +17,32 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyglass.plans.neighbours import ROWS_PER_PRODUCT, as_matrix, nearest_neighbours, seed_centres
-from tallyglass.sources.storage import ensure_checkpoint_dir, find_paths
+from tallyglass.sources.storage import ensure_checkpoint_dir, find_paths, latest_version, write_version
 
 # The first centres are chosen among this many vectors for each list.
 CANDIDATES_PER_LIST = 32
-# An index that is free to choose has about the root of its rows as lists, up to this many.
-MOST_LISTS = 1024
 # The centres have settled when moving them would raise the mean cosine by no more than this.
 SETTLED_COSINE_GAIN = 0.0009
-# The number of lists to probe is measured on this many queries, and aims this high to stay above 90% on the rest.
-TRIAL_QUERIES, TRIAL_RECALL = 500, 0.96
+# The number of lists to probe is measured on this many stored vectors, with this many neighbours of each.
+# It aims this high, to stay above 90% on queries.
+TRIALS, TRIAL_NEIGHBOURS, TRIAL_RECALL = 500, 5, 0.96
 
 CENTRES = "list_no int, centre array<double>"
 MEMBERS = "id bigint, embedding array<float>, list_no int"
+SIZES = "list_no int, rows bigint, probes int"
 
 
-def _with_direction(rows: DataFrame) -> DataFrame:
-    return rows.where((F.array_max("embedding") != 0) | (F.array_min("embedding") != 0))
+def has_direction() -> Column:
+    return (F.array_max("embedding") != 0) | (F.array_min("embedding") != 0)
+
+
+def with_direction(rows: DataFrame) -> DataFrame:
+    return rows.where(has_direction())
 
 
 def _directions(rows: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
@@ -58,13 +64,12 @@ def _read_centres(spark: SparkSession, index: str) -> np.ndarray:
     return np.array(stored["centre"].to_pylist())
 
 
-def _fit_centres(vectors: DataFrame, lists: int | None) -> np.ndarray:
+def _fit_centres(vectors: DataFrame, lists: int) -> np.ndarray:
     """Spherical k-means over all vectors. Every pass sums the members of each list inside the tasks."""
     digest = F.xxhash64("embedding")
     distinct = vectors.agg(F.approx_count_distinct(digest)).first()[0]
     if not distinct:
         return np.empty((0, 0))
-    lists = lists or min(MOST_LISTS, math.isqrt(distinct))
     # Thinning by hash first keeps every task from sending its own full set of candidates.
     wanted = lists * CANDIDATES_PER_LIST
     thinned = vectors.where(F.pmod(digest, F.lit(distinct)) < 2 * wanted)
@@ -104,12 +109,60 @@ def _in_lists(rows: DataFrame, centres: np.ndarray) -> DataFrame:
     return rows.mapInArrow(assign, T.StructType([*rows.schema, *added]))
 
 
-def build_index(rows: DataFrame, index: str, lists: int | None = None) -> None:
+def trial_neighbours(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """A fixed number of the rows, and the ``embedding`` of each one's true nearest others with the id of that ``trial``.
+
+    Copies of a trial's own vector are no neighbours, since any search finds them. None if there are no others.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    trials = rows.select("id", "embedding").orderBy(F.xxhash64("id")).limit(TRIALS).toArrow()
+    if not len(trials):
+        return rows, None
+    sample, trial_ids = as_matrix(trials["embedding"].combine_chunks(), unit_length=True), trials["id"].to_numpy()
+
+    def best_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((TRIAL_NEIGHBOURS, len(sample)), -np.inf)
+        ids = np.zeros(best.shape, np.int64)
+        for some, cosines in _cosines(batches, sample):
+            best = np.vstack([best, np.where(cosines < 1 - 1e-9, cosines, -np.inf)])
+            ids = np.vstack([ids, np.broadcast_to(some["id"].to_numpy()[:, None], cosines.shape)])
+            kept = np.argpartition(best, -TRIAL_NEIGHBOURS, axis=0)[-TRIAL_NEIGHBOURS:]
+            best, ids = np.take_along_axis(best, kept, 0), np.take_along_axis(ids, kept, 0)
+        trial = np.tile(trial_ids.astype(np.int64), TRIAL_NEIGHBOURS)
+        yield pa.record_batch({"trial": trial, "id": ids.ravel(), "cosine": best.ravel()})
+
+    found = (
+        rows.select("id", "embedding")
+        .mapInArrow(best_in_task, "trial bigint, id bigint, cosine double")
+        .withColumn("place", F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("cosine"), "id")))
+        .where((F.col("place") <= TRIAL_NEIGHBOURS) & (F.col("cosine") > -2))
+    )
+    neighbours = rows.join(F.broadcast(found.select("trial", "id")), "id").select("trial", "embedding").toArrow()
+    spark = rows.sparkSession
+    return spark.createDataFrame(trials), spark.createDataFrame(neighbours) if len(neighbours) else None
+
+
+def _measure(spark: SparkSession, index: str, centres: np.ndarray) -> None:
+    """Store the sizes of the lists, and how many must be probed to meet nearly all of the trials' neighbours."""
+    members = spark.read.schema(MEMBERS).parquet(f"{index}/lists")
+    trials, neighbours = trial_neighbours(members)
+    probes = 1
+    if neighbours is not None:
+        pairs = neighbours.join(trials.toDF("trial", "asked"), "trial").toArrow().combine_chunks()
+        asked, found = (as_matrix(pairs[name].chunk(0), unit_length=True) @ centres.T for name in ("asked", "embedding"))
+        turns = (asked >= np.take_along_axis(asked, found.argmax(axis=1)[:, None], 1)).sum(axis=1)
+        probes += int(np.quantile(turns, TRIAL_RECALL, method="higher"))
+    sizes = members.groupBy("list_no").agg(F.count("*").alias("rows"))
+    write_version(sizes.withColumn("probes", F.lit(probes)), f"{index}/sizes")
+
+
+def build_index(rows: DataFrame, index: str, lists: int) -> None:
     """Replace an index by one over these rows, with at most ``lists`` lists. All their columns are stored."""
-    directed = _with_direction(rows)
+    directed = with_direction(rows)
     centres = _fit_centres(directed.select("embedding"), lists)
     assigned = _in_lists(directed, centres).hint("rebalance", "list_no")
     assigned.write.mode("overwrite").partitionBy("list_no").parquet(f"{index}/lists")
+    _measure(rows.sparkSession, index, centres)
     centre_rows = pa.table({
         "list_no": np.arange(len(centres), dtype=np.int32),
         "centre": pa.array(centres.tolist(), pa.list_(pa.float64())),
@@ -117,7 +170,7 @@ def build_index(rows: DataFrame, index: str, lists: int | None = None) -> None:
     rows.sparkSession.createDataFrame(centre_rows).coalesce(1).write.mode("overwrite").parquet(f"{index}/centres")
 
 
-def extend_index(rows: DataFrame, index: str, lists: int | None = None) -> None:
+def extend_index(rows: DataFrame, index: str, lists: int) -> None:
     """Append the rows that an index lacks to their lists, moving no centre. A missing or empty index is built."""
     spark = rows.sparkSession
     if not find_paths(spark, f"{index}/centres/_SUCCESS") or not len(centres := _read_centres(spark, index)):
@@ -126,37 +179,9 @@ def extend_index(rows: DataFrame, index: str, lists: int | None = None) -> None:
     # New rows mostly have new ids, and the files of older ones are skipped.
     first_id = rows.agg(F.min("id")).first()[0]
     indexed = spark.read.schema(MEMBERS).parquet(f"{index}/lists").where(F.col("id") >= first_id)
-    added = _in_lists(_with_direction(rows).join(indexed, "id", "left_anti"), centres)
+    added = _in_lists(with_direction(rows).join(indexed, "id", "left_anti"), centres)
     added.hint("rebalance", "list_no").write.mode("append").partitionBy("list_no").parquet(f"{index}/lists")
-
-
-def _probes_needed(queries: DataFrame, members: DataFrame, centres: np.ndarray, k: int, min_cosine: float) -> int:
-    """How many lists must be probed to find nearly all that an exhaustive search finds for a sample of the queries."""
-    drawn = queries.orderBy(F.xxhash64("id")).limit(TRIAL_QUERIES).toArrow()["embedding"].combine_chunks()
-    if not len(drawn):
-        return 1
-    sample = as_matrix(drawn, unit_length=True)
-
-    def best_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best, lists = np.full((k, len(sample)), -np.inf), np.zeros((k, len(sample)), np.int32)
-        for rows, cosines in _cosines(batches, sample):
-            best = np.vstack([best, cosines])
-            lists = np.vstack([lists, np.broadcast_to(rows["list_no"].to_numpy()[:, None], cosines.shape)])
-            kept = np.argpartition(best, -k, axis=0)[-k:]
-            best, lists = np.take_along_axis(best, kept, 0), np.take_along_axis(lists, kept, 0)
-        query = np.tile(np.arange(len(sample)), k)
-        yield pa.record_batch({"query": query, "list_no": lists.ravel(), "cosine": best.ravel()})
-
-    found = (
-        members.mapInArrow(best_in_task, "query bigint, list_no int, cosine double")
-        .where(F.col("cosine") >= min_cosine)
-        .withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("cosine"), "list_no")))
-        .where(F.col("place") <= k)
-        .toArrow()
-    )
-    turn_of_list = np.argsort(np.argsort(-sample @ centres.T, axis=1), axis=1) + 1
-    turns = turn_of_list[found["query"].to_numpy(), found["list_no"].to_numpy()]
-    return int(np.quantile(turns, TRIAL_RECALL, method="higher")) + 1 if len(turns) else math.isqrt(len(centres))
+    _measure(spark, index, centres)
 
 
 def search_index(
@@ -165,14 +190,14 @@ def search_index(
     """Each query's best rows in its ``probed`` lists: ``query_id``, ``place``, ``item_id``, ``list_no``, ``cosine``.
 
     A query probes the lists of its ``probes`` most similar centres, and within them the search is exact.
-    Without ``probes``, as many are taken as a recall of well over 90% needs on these data.
+    Without ``probes``, as many are taken as gave a recall of well over 90% at the last load. No other list is read.
     """
     spark = queries.sparkSession
     ensure_checkpoint_dir(spark)
     centres = _read_centres(spark, index)
-    members = spark.read.schema(MEMBERS).parquet(f"{index}/lists")
-    queries = _with_direction(queries).select("id", "embedding").where(F.lit(len(centres) > 0))
-    probes = min(probes or _probes_needed(queries, members, centres, k, min_cosine), len(centres))
+    sizes = spark.read.schema(SIZES).parquet(latest_version(spark, f"{index}/sizes")).collect()
+    queries = with_direction(queries).select("id", "embedding").where(F.lit(len(centres) > 0))
+    probes = min(probes or max((size.probes for size in sizes), default=0), len(centres))
 
     def choose_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, cosines in _cosines(batches, centres):
@@ -182,15 +207,14 @@ def search_index(
 
     probing = queries.mapInArrow(choose_lists, "id bigint, embedding array<float>, probed array<int>").checkpoint()
     visits = probing.select("id", "embedding", F.explode("probed").alias("list_no"))
-    # Both counts have one row per list, and counting the members reads no vector.
-    asked, held = (dict(rows.groupBy("list_no").count().collect()) for rows in (visits, members))
+    asked, held = dict(visits.groupBy("list_no").count().collect()), {size.list_no: size.rows for size in sizes}
     all_pairs = sum(asked.values()) // max(probes, 1) * sum(held.values())
     compared = sum(count * held.get(list_no, 0) for list_no, count in asked.items())
     share = compared / max(all_pairs, 1)
     record = {"lists": len(centres), "probes": probes, "pairs": compared, "share_of_pairs": share}
     spark.createDataFrame(pa.Table.from_pylist([record])).write.mode("append").json(f"{index}/searches")
 
-    probed_members = members.where(F.col("list_no").isin(list(asked)))
+    probed_members = spark.read.schema(MEMBERS).parquet(f"{index}/lists").where(F.col("list_no").isin(list(asked)))
     point = ["id", F.col("list_no").cast("string").alias("scope"), F.col("embedding").alias("vector")]
     best_first = Window.partitionBy("query_id").orderBy(F.desc("cosine"), "item_id")
     return (

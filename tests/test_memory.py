@@ -83,6 +83,13 @@ def test_the_stored_index_is_exact_within_the_probed_lists_and_finds_nine_in_ten
     plan = plan_of(search_memories(spark, str(tmp_path), one_question, probes=1))
     assert re.search(r"PartitionFilters: \[.*list_no#\d+ = 7", plan)
 
+    answer = search_memories(spark, str(tmp_path), one_question).collect()
+    for file in tmp_path.glob("lists/*/*.parquet"):
+        if int(file.parent.name.split("=")[1]) not in answer[0].probed:
+            # Deliberately corrupted, so that reading it fails.
+            file.write_bytes(b"unreadable")
+    assert search_memories(spark, str(tmp_path), one_question).collect() == answer
+
 
 def test_the_store_runs_on_raw_text(spark, tmp_path):
     stored = [
