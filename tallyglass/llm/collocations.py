@@ -287,6 +287,7 @@ def score_collocations(counts: DataFrame, most_words: int = MOST_WORDS) -> DataF
     Dice's coefficient 2a / (l + r) in millionths, rounded down, at the first cut where that is lowest. A phrase
     is left out if a longer frequent one that contains it has four fifths of its count.
     """
+    ensure_checkpoint_dir(counts.sparkSession)
     words = F.col("words")
     phrases = counts.withColumn("words", F.split("phrase", " ")).where(F.size(words) > 1)
 

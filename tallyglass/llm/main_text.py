@@ -216,7 +216,7 @@ class _Page(HTMLParser):
         names, hidden, role = [], False, attributes.get("role")
         if attributes and tag not in ("html", "body"):
             element.own_id = attributes.get("id") or ""
-            names = [_name_words(name) for name in (element.own_id, attributes.get("itemprop") or "", *element.classes.split())]
+            names = list(map(_name_words, [element.own_id, attributes.get("itemprop") or "", *element.classes.split()]))
             hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or role in BOILERPLATE_ROLES
             hidden = hidden or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
         words = {word for name in names for word in name}
@@ -328,12 +328,13 @@ def _comment_blocks(page: _Page) -> set[int]:
     for place, (text, holder) in enumerate(page.blocks):
         heading = _heading_of(holder)
         opens = has_prose and heading and _COMMENTS_HEADING.fullmatch(text)
+        is_peer = heading and opening and heading.tag <= opening.tag and heading.parent is opening.parent
         if place >= limit and opens:
             scope = heading.parent
             while scope.parent and scope.end == place + 1:
                 scope = scope.parent
             opening, limit = heading, scope.end
-        elif place < limit and heading and not opens and heading.tag <= opening.tag and heading.parent is opening.parent:
+        elif place < limit and is_peer and not opens:
             limit = place
             if page.blocks[opening.first][0].isalpha():
                 comments.difference_update(range(opening.first, place))

@@ -100,7 +100,7 @@ def _roots(levels: Sequence[DataFrame]) -> DataFrame:
 
 
 def _hand_down(levels: Sequence[DataFrame], tops: DataFrame, arity: int) -> DataFrame:
-    """The leaves with their ``proof``. ``tops`` has each tree's ``height``, its root's own proof and what else to pass."""
+    """The leaves with their ``proof``. ``tops`` has each tree's ``height``, its root's proof and more to pass on."""
     passed = [name for name in tops.columns if name not in ("tree", "height")]
     longer = F.when(_is_root(), F.col("proof")).otherwise(F.array_prepend("proof", F.struct("before", "after")))
     nodes = None

@@ -402,7 +402,7 @@ def near_duplicate_components(
     of ``width`` words, or all its words as one if they are fewer. Two documents link when their sets have
     a Jaccard similarity of at least ``percent`` hundredths. A null or wordless text links with nothing.
     A row without an id takes no part and has a null component; rows with words that share an id share
-    their component. Other columns are ignored.
+    their component. A very long text is compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     described, distinct_sets, sets = _distinct_sets(docs, width, percent)
     grouped = _partition(sets, percent, group_sets, settle=True)

@@ -90,7 +90,8 @@ _IBANS = [
 ]
 # What stands before a secret: the name that it is assigned to, or the prefix that its issuer gives it.
 _SECRET_LEAD = (
-    r"(?:[A-Za-z0-9]{1,20}_){0,3}(?i:(?:access|auth)?token|(?:client)?secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
+    r"(?:[A-Za-z0-9]{1,20}_){0,3}"
+    r"(?i:(?:access|auth)?token|(?:client)?secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
     r"""["']? {0,3}[=:] {0,3}["']?|Bearer |A[KS]IA(?=[A-Z0-9]{16}\b)|gh[oprsu]_|[sr]k_(?:live|test)_|xox[abps]-"""
 )
 _LETTERS = "A-Za-z0-9À-ɏΆ-ώЁ-ӿ"

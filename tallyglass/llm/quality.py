@@ -219,7 +219,7 @@ def _shrunk(own: DataFrame, wider: DataFrame) -> DataFrame:
     names = ("centre", "precision")
     parents = wider.select(F.col("population").alias("parent"), *[F.col(name).alias(f"wider_{name}") for name in names])
     return own.join(parents, "parent").withColumns(
-        {name: F.zip_with(name, f"wider_{name}", lambda near, far: weight * near + (1 - weight) * far) for name in names}
+        {name: F.zip_with(name, f"wider_{name}", lambda near, far: far + weight * (near - far)) for name in names}
     )
 
 

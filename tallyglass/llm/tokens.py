@@ -183,7 +183,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     """Tokenize documents and cut those with more than ``capacity`` ids: ``doc_id, piece, start, length, ids``.
 
     Every row's ids are followed by ``end_id``, so a null or empty text gives one piece of one id.
-    Rows with a null or repeated ``doc_id`` are documents like any other. Other columns are ignored.
+    Rows with a null or repeated ``doc_id`` are documents like any other. A very long text is tokenized whole
+    and gives many pieces. Other columns are ignored, and an empty table gives no rows.
     """
     prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
@@ -385,7 +386,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     One length-limited Huffman code is built from the counts of all ids. Every row's ids are followed
     by ``end_id``, so a null or empty text has one id. Rows with a null ``doc_id`` come first, and rows
-    that share one lie side by side. Other columns are ignored, and an empty table gives no file.
+    that share one lie side by side. A very long text is coded whole, in one block.
+    Other columns are ignored, and an empty table gives no file.
     """
     spark = docs.sparkSession
     if find_paths(spark, f"{folder}/*"):

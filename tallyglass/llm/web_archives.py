@@ -132,7 +132,8 @@ def write_packages(
     The payload is ``html`` in UTF-8, with null as empty. Of pages with the same payload of at least 1,000
     bytes, the one with the largest ``page_id`` is the response and the others revisit it. A null id is
     smaller than any other, repeated rows each get a record of the same type, and a null ``url`` is written
-    as about:blank. Other columns are ignored. The list is also kept as the table ``<folder>/packages``.
+    as about:blank. A very long page is stored whole. Other columns are ignored, and an empty table gives
+    no package. The list is also kept as the table ``<folder>/packages``.
     """
     spark = pages.sparkSession
     if find_paths(spark, f"{folder}/*"):

@@ -53,14 +53,14 @@ def robust_estimate(vectors: np.ndarray, tolerances: list[float], factor: float)
 
 
 def quality_distances(docs: list[tuple], tolerances: list[float], factor: float, prior: int) -> dict[int, list[float]]:
-    """For the rows of ``doc_id, text, lang, source`` that pass the base rules: the distances from language and source."""
+    """For rows of ``doc_id, text, lang, source`` that pass the base rules: the distances from language and source."""
     passed = [(row, np.array(quality_vector(row[1]))) for row in docs if not base_statistics(row[1])[-1]]
     estimates, distances = {}, defaultdict(list)
     for level in range(3):
         for key in {row[2 : 2 + level] for row, _ in passed}:
             members = np.array([vector for row, vector in passed if row[2 : 2 + level] == key])
             own, weight = robust_estimate(members, tolerances, factor), len(members) / (len(members) + prior)
-            estimates[key] = [weight * near + (1 - weight) * far for near, far in zip(own, estimates.get(key[:-1], own))]
+            estimates[key] = [far + weight * (near - far) for near, far in zip(own, estimates.get(key[:-1], own))]
     for row, vector in passed:
         for centre, precision in (estimates[row[2:3]], estimates[row[2:4]]):
             steadiness = min(len(row[1].split()) / 100, 1)
@@ -205,7 +205,8 @@ def collocations(docs: list[tuple], top: int, least_count: int, most_words: int
     }
     scored = defaultdict(list)
     for lang, words in set(candidates) - absorbed:
-        a, parts = counts[lang, words], [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+        a = counts[lang, words]
+        parts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
         weakest = min(parts, key=lambda part: 2_000_000 * a // sum(part))
         scored[lang].append((" ".join(words), a, *weakest, counts[lang, ()], 2_000_000 * a // sum(weakest)))
     return [

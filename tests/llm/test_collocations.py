@@ -15,9 +15,10 @@ from tests.support import assert_matches_sql, assert_rows, sql_of, table
 def chatter(seed, count):
     """Texts from few words, one pair of which is very common, with every kind of separator."""
     chance = random.Random(seed)
-    words = ["of the"] * 8 + ["New York City", "a", "A", "b", "c", "É", "é", "漢", "x\xa0y", "\x00", "𝄞", "￿", "z\x01"]
+    words = ["of the"] * 8 + ["New York City", "a", "A", "b", "c", "É", "é", "漢", "x\xa0y", "\x00", "𝄞", "\uffff", "z\x01"]
     gaps = [" "] * 30 + list("\t.,;:!?\n\x0b\x0c\r") + ["  ", " . "]
-    texts = ["".join(chance.choice(words) + chance.choice(gaps) for _ in range(chance.randrange(60))) for _ in range(count)]
+    lengths = [chance.randrange(60) for _ in range(count)]
+    texts = ["".join(chance.choice(words) + chance.choice(gaps) for _ in range(length)) for length in lengths]
     return [(no, text[:-1], chance.choice(["en", "en", "und", None, "", "e n"])) for no, text in enumerate(texts)]
 
 
@@ -60,8 +61,8 @@ def test_scores_ties_and_absorbed_phrases(spark, tiny_tasks, top, most_words):
 
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 2**61 + 1, 2**62 + 5, 2**62 + 7
-    counts = table(spark, "lang string, phrase string, count bigint", zip(["en"] * 3, ["x y", "x", "y"], [a, left, right]))
-    collocations.ensure_checkpoint_dir(spark)
+    rows = [("en", "x y", a), ("en", "x", left), ("en", "y", right)]
+    counts = table(spark, "lang string, phrase string, count bigint", rows)
     assert_rows(collocations.score_collocations(counts), [("en", "x y", a, left, right, 499_999)])
 
 

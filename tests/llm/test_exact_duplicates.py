@@ -24,7 +24,8 @@ def test_copies_of_the_corpus_equal_their_sql_and_need_no_python(spark, data_dir
 
 
 def test_odd_rows_case_and_a_hot_group(spark, odd_rows, either_plan):
-    rows = odd_rows + [(20, "É"), (21, "é"), (22, "Éa"), (23, "ÉA"), (24, "one ")] + [(no, "Hot") for no in range(30, 90)]
+    rows = odd_rows + [(20, "É"), (21, "é"), (22, "Éa"), (23, "ÉA"), (24, "one ")]
+    rows += [(no, "Hot") for no in range(30, 90)]
     found = exact_duplicates(documents_of(spark, rows), ascii_lower, keep="largest")
     assert_rows(found, grouped(rows, brute_force.ascii_lower, max))
 

@@ -181,8 +181,9 @@ def test_pseudonyms_keep_format_validity_and_links_and_can_be_reversed(spark, od
         "date": ["2024-02-29", "2024/02/29"],
     }
     others = [("ip", "192.0.2.1"), ("phone", "+44 20 7946 0958"), ("date", "29/02/2024"), ("date", "March 5, 1980")]
-    others += [("date", "12-03-1985"), ("date", "Jan. 5, 1990"), ("email", "Иван@пример.рф"), ("email", "张三@example.cn")]
-    others += [("secret", 'token = "MadeUpMadeUp"'), ("secret", "DB_PASSWORD: made-up-1"), ("secret", "Bearer " + "a1" * 120)]
+    others += [("date", "12-03-1985"), ("date", "Jan. 5, 1990"), ("email", "Иван@пример.рф")]
+    others += [("email", "张三@example.cn"), ("secret", 'token = "MadeUpMadeUp"'), ("secret", "DB_PASSWORD: made-up-1")]
+    others += [("secret", "Bearer " + "a1" * 120)]
     values = [(kind, value) for kind, spellings in same_values.items() for value in spellings] + others
     invalid = "4111111111111112 2023-02-29 256.1.1.1 1.2.3.4.5 666-12-3456 GB00WEST12345698765432 x4111111111111111"
     rows = [(no, f"{'7 ' * 17 * no}see {value}.") for no, (_, value) in enumerate(values, 100)]

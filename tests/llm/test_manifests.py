@@ -27,10 +27,10 @@ def sources_of(sizes):
 def test_trees_of_every_shape_and_odd_rows(spark, odd_rows, request, arity, split):
     if split:
         request.getfixturevalue("tiny_tasks")
-    rows = sources_of({"": 1, "+": 2, "a": 3, "B": 4, "￿": 9, "𝄞": 10, "hot": 28})
+    rows = sources_of({"": 1, "+": 2, "a": 3, "B": 4, "\uffff": 9, "𝄞": 10, "hot": 28})
     rows += [{"doc_id": doc_id, "text": text} for doc_id, text in odd_rows]
     found = [
-        (row.doc_id, row.source, row.leaf.hex(), row.subroot.hex(), row.root.hex(), [(a.hex(), b.hex()) for a, b in row.proof])
+        (*row[:2], row.leaf.hex(), row.subroot.hex(), row.root.hex(), [(a.hex(), b.hex()) for a, b in row.proof])
         for row in merkle_manifest(documents(spark, rows), arity).collect()
     ]
     assert_rows(found, [(row["doc_id"], row.get("source"), *rest) for row, *rest in brute_force.manifest(rows, arity)])

@@ -158,7 +158,8 @@ def test_a_package_that_cannot_be_range_read_is_named(spark, tmp_path):
      [ONE, "One source", "Another", TWO, "a", "b", "Sources", "A third"]),
     (f"<div><p>Hello, and welcome to this site.</div><article class='post comments-open'><h2>Title</h2><p>{ONE}",
      ["Title", ONE]),
-    (f"<div class=content-sidebar-wrap><div><h2>Title</h2><p>{ONE}<p>{TWO}</div><div class=sidebar><p>{CHAT}</div></div>"
+    (f"<div class=content-sidebar-wrap><div><h2>Title</h2><p>{ONE}<p>{TWO}</div>"
+     f"<div class=sidebar><p>{CHAT}</div></div>"
      "<div><p>Copyright 2020, made up by nobody</div>",
      ["Title", ONE, TWO]),
     (f"<article><h1>Title</h1><p>{ONE}<h3>3 Comments</h3>{f'<p>{CHAT}' * 3}</article>", ["Title", ONE]),
