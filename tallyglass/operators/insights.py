@@ -1,15 +1,12 @@
-"""What the card authorizations say: breakdowns, trends, anomalies, findings, and a cache for such analyses.
+"""What the card authorizations say: breakdowns, trends, anomalies and findings.
 
 Rows with one ``auth_id`` are copies and count once. Each job drops them after narrowing the rows to
 the columns that it needs, which keeps that shuffle small. Every window here runs over an aggregate
 whose size is set by the calendar or by the few values of a dimension, not by the number of payments.
 """
 
-import hashlib
-import json
 import math
-import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -23,7 +20,7 @@ from tallyglass.operators.json_files import INVALID, UNSUPPORTED_ROOT, describe_
 from tallyglass.operators.profiles import DATASET_IDS, onboard_dataset
 from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, running_totals
 from tallyglass.sources.schemas import DIMENSIONS
-from tallyglass.sources.storage import ensure_checkpoint_dir, find_paths, folder_name, new_folder
+from tallyglass.sources.storage import ensure_checkpoint_dir, folder_name, new_folder
 
 AMOUNT_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 # A task gathers this many rows before it counts their pairs of values.
@@ -497,42 +494,3 @@ def insight_narratives(spark: SparkSession, data_dir: str, output: str | None =
     narratives = about_findings.unionByName(about_files)
     narratives.write.mode("overwrite").parquet(f"{library}/narratives")
     return spark.read.schema(narratives.schema).parquet(f"{library}/narratives")
-
-
-def auths_by_dimension(auths: DataFrame, dimension: str) -> DataFrame:
-    """The number of authorizations for each ``value`` of a dimension, null included."""
-    return auths.groupBy(F.col(dimension).alias("value")).agg(F.count_distinct("auth_id").alias("auths"))
-
-
-def cached_analysis(
-    spark: SparkSession, cache: str, dataset: str, name: str, analysis: Callable[..., DataFrame], **parameters: object
-) -> tuple[DataFrame, bool]:
-    """The result of ``analysis(rows, **parameters)`` on the Parquet files at ``dataset``, and whether it was stored.
-
-    A stored result is served, across sessions, if it has the same ``name``, parameters and data
-    version; give an analysis a new name when its meaning changes. A result only counts once its
-    record is there, which is written after it and only if the data did not change meanwhile.
-    """
-
-    def data_version() -> str:
-        """A fingerprint of the names, sizes and times of the dataset's files. No file is opened."""
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(dataset)
-        count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-        return f"{count}-{(digest or 0) % 2**64:016x}"
-
-    record = {
-        "analysis": name,
-        "parameters": json.dumps(parameters, sort_keys=True),
-        "dataset": dataset,
-        "data_version": data_version(),
-    }
-    entry = f"{cache}/{folder_name(name)}/{hashlib.sha256(json.dumps(record).encode()).hexdigest()}"
-    if complete := find_paths(spark, f"{entry}/*/record/_SUCCESS"):
-        return spark.read.parquet(complete[0].removesuffix("record/_SUCCESS") + "result"), True
-
-    attempt = f"{entry}/{uuid.uuid4().hex}"
-    result = analysis(spark.read.parquet(dataset), **parameters)
-    result.write.parquet(f"{attempt}/result")
-    if data_version() == record["data_version"]:
-        spark.createDataFrame(pa.Table.from_pylist([record])).write.json(f"{attempt}/record")
-    return spark.read.schema(result.schema).parquet(f"{attempt}/result"), False

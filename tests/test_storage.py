@@ -1,11 +1,9 @@
 """Tables take repeated, interrupted and out-of-order writes without losing or doubling rows."""
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyglass.operators.conversations import chat_turn_log
-from tallyglass.operators.insights import cached_analysis
 from tallyglass.operators.reconcile import reconcile_tables, reconcile_to_csv
 from tallyglass.sources.schemas import CHAT_REQUESTS
 from tallyglass.sources.storage import (
@@ -100,24 +98,3 @@ def test_a_csv_report_reads_back_unchanged(spark, tmp_path):
         ("nan", float("nan")),
         ("low", float("-inf")),
     ])
-
-
-def test_the_cache_serves_only_complete_results_of_the_same_question_and_data(spark, tmp_path):
-    dataset, calls = tmp_path / "data", []
-
-    def total(rows, factor):
-        calls.append(factor)
-        value = F.sum("n") * factor if len(calls) > 1 else F.raise_error("stopped").cast("long")
-        return rows.select(value.alias("total"))
-
-    def ask(factor):
-        rows, from_cache = cached_analysis(spark, str(tmp_path / "cache"), str(dataset), "total", total, factor=factor)
-        return rows.first().total, from_cache
-
-    write_rows(dataset / "1.parquet", COUNTS, [("x", 1)])
-    with pytest.raises(PySparkException):
-        ask(1)
-    assert [ask(1), ask(1), ask(2)] == [(1, False), (1, True), (2, False)]
-    write_rows(dataset / "2.parquet", COUNTS, [("x", 4)])
-    assert [ask(1), ask(1)] == [(5, False), (5, True)]
-    assert calls == [1, 1, 2, 1]
