@@ -2,7 +2,7 @@
 
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of letters and digits in the lower-cased text.
@@ -11,14 +11,21 @@ WORD = r"[\p{L}\p{N}]+"
 FULL_WEIGHT_LENGTH = 10
 
 
+def distinct_words(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0))
+
+
+def word_weight(word: Column) -> Column:
+    return F.least(F.length(word), F.lit(FULL_WEIGHT_LENGTH))
+
+
 def with_hashed_embedding(rows: DataFrame, text: str, dimensions: int) -> DataFrame:
     """Set ``embedding`` to the unit vector of a text column's hashed words; null for a text without words.
 
     A word counts once however often it occurs, and short words, which are the common ones in any
     language, count less. The vector depends on nothing but its text, so stored ones never go stale.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0))
-    weighted = F.transform(words, lambda word: F.array_repeat(word, F.least(F.length(word), F.lit(FULL_WEIGHT_LENGTH))))
+    weighted = F.transform(distinct_words(text), lambda word: F.array_repeat(word, word_weight(word)))
     terms = rows.withColumn("terms", F.flatten(weighted))
     weights = HashingTF(inputCol="terms", outputCol="weights", numFeatures=dimensions).transform(terms)
     scaled = Normalizer(inputCol="weights", outputCol="direction").transform(weights)

@@ -21,18 +21,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.functions.embedding import WORD, with_hashed_embedding
+from tallyglass.functions.embedding import WORD, distinct_words, with_hashed_embedding, word_weight
 from tallyglass.functions.text import WHITE_SPACE
 from tallyglass.operators.profiles import DATASET_IDS, profile_documents
 from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, hot_key_salts
-from tallyglass.plans.vector_index import extend_index, search_index
 from tallyglass.sources.storage import (
     current_folders,
+    delta_folders,
     ensure_checkpoint_dir,
     find_paths,
     folder_name,
     new_folder,
     next_version,
+    write_version,
 )
 
 TOP_DOCUMENTS = 5
@@ -61,6 +62,24 @@ def question_words(questions: DataFrame) -> DataFrame:
     return questions.select("item_id", F.explode(words).alias("word")).distinct()
 
 
+def _with_words(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """The rows whose ``word`` is among those of another table."""
+    wanted = words.select("word").distinct()
+    if wanted.count() <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, BROADCAST_ROWS)):
+        return rows.join(F.broadcast(wanted), "word", "left_semi")
+    salt, every_salt = hot_key_salts(rows, ["word"])
+    return rows.withColumn("salt", salt).join(wanted.withColumn("salt", every_salt), ["word", "salt"], "left_semi")
+
+
+def _vocabulary(postings: DataFrame) -> DataFrame:
+    # The greatest share in each of a few parts of the corpus: that many documents have at least the smallest of them.
+    part = F.pmod(F.hash("doc_id"), F.lit(SHARES_KEPT))
+    greatest = F.array(*[F.max(F.when(part == number, F.col("share"))) for number in range(SHARES_KEPT)])
+    return postings.groupBy("word").agg(
+        F.count("*").alias("documents"), F.sort_array(F.array_compact(greatest), asc=False).alias("top_shares")
+    )
+
+
 def index_documents(
     spark: SparkSession, documents: DataFrame, index: str, *, for_words: DataFrame | None = None
 ) -> None:
@@ -79,13 +98,7 @@ def index_documents(
         .where(F.col("word").isNotNull())
     )
     if for_words is not None:
-        wanted = for_words.select("word").distinct()
-        if wanted.count() <= int(spark.conf.get(BROADCAST_SETTING, BROADCAST_ROWS)):
-            occurrences = occurrences.join(F.broadcast(wanted), "word", "left_semi")
-        else:
-            salt, every_salt = hot_key_salts(occurrences, ["word"])
-            salted = wanted.withColumn("salt", every_salt)
-            occurrences = occurrences.withColumn("salt", salt).join(salted, ["word", "salt"], "left_semi")
+        occurrences = _with_words(occurrences, for_words)
     postings = (
         occurrences.groupBy("doc_id", "source", "length", "word")
         .agg((F.count("*") / F.col("length")).alias("share"))
@@ -93,16 +106,8 @@ def index_documents(
     )
     postings.write.mode("overwrite").parquet(f"{index}/postings")
 
-    # The greatest share in each of a few parts of the corpus: that many documents have at least the smallest of them.
-    part = F.pmod(F.hash("doc_id"), F.lit(SHARES_KEPT))
-    greatest = F.array(*[F.max(F.when(part == number, F.col("share"))) for number in range(SHARES_KEPT)])
-    vocabulary = (
-        spark.read.schema(postings.schema)
-        .parquet(f"{index}/postings")
-        .groupBy("word")
-        .agg(F.count("*").alias("documents"), F.sort_array(F.array_compact(greatest), asc=False).alias("top_shares"))
-        .withColumn("idf", F.log(documents.select(F.count("*")).scalar() / F.col("documents")))
-    )
+    vocabulary = _vocabulary(spark.read.schema(postings.schema).parquet(f"{index}/postings"))
+    vocabulary = vocabulary.withColumn("idf", F.log(documents.select(F.count("*")).scalar() / F.col("documents")))
     vocabulary.write.mode("overwrite").parquet(f"{index}/vocabulary")
 
 
@@ -455,23 +460,58 @@ def document_embedding(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def store_sparse_vectors(spark: SparkSession, texts: DataFrame, store: str) -> DataFrame:
+    """Store the sparse unit vector of each distinct ``text`` that has none yet, and return all of them.
+
+    It is the hashed embedding before its words are folded together: a row of ``text_id``, ``word`` and ``share``
+    for each word, and so also an inverted index.
+    """
+    path, schema = f"{store}/sparse-vectors", "text_id string, word string, share double"
+    stored = spark.read.schema(schema).parquet(*delta_folders(spark, path))
+    missing = (
+        texts.select(F.sha2("text", 256).alias("text_id"), "text")
+        .dropDuplicates(["text_id"])
+        .join(stored.select("text_id").distinct(), "text_id", "left_anti")
+    )
+    length = F.sqrt(F.aggregate("words", F.lit(0.0), lambda total, word: total + word_weight(word) ** 2))
+    vectors = (
+        missing.select("text_id", distinct_words("text").alias("words"))
+        .withColumn("length", length)
+        .select("text_id", "length", F.explode_outer("words").alias("word"))
+        .select("text_id", "word", F.try_divide(word_weight(F.col("word")), "length").alias("share"))
+    )
+    vectors.write.parquet(next_version(spark, path))
+    return spark.read.schema(schema).parquet(*delta_folders(spark, path)).where(F.col("word").isNotNull())
+
+
 def document_vector_search(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, k: int = TOP_DOCUMENTS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    k: int = TOP_DOCUMENTS,
+    scored: Accumulator | None = None,
 ) -> DataFrame:
-    """Retrieve about the most similar documents for each question, by cosine, through a stored vector index.
+    """Retrieve exactly the most similar documents for each question, by the cosine of their sparse vectors.
 
-    A rerun on the same ``output`` embeds and indexes only the documents that were added since.
+    Vectors are stored by the digest of their text and looked up for the documents as they are now. So a rerun
+    on the same ``output`` embeds only new texts, and never returns a document that was changed or removed.
     """
-    output = output or new_folder(spark, "embeddings")
-    questions = spark.read.parquet(f"{data_dir}/benchmark.parquet").select(F.col("item_id").alias("id"), "text")
+    output, scratch = output or new_folder(spark, "embeddings"), new_folder(spark, "index")
+    questions = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    words = question_words(questions)
 
-    vectors = embed_texts(spark, documents, output)
-    keyed = documents.select(F.col("doc_id").alias("id"), F.sha2("text", 256).alias("text_id"))
-    salt, every_salt = hot_key_salts(keyed, ["text_id"])
-    ensure_checkpoint_dir(spark)
-    embedded = keyed.withColumn("salt", salt).join(vectors.withColumn("salt", every_salt), ["text_id", "salt"])
-    extend_index(embedded.select("id", "embedding").checkpoint(), f"{output}/index")
+    vectors = _with_words(store_sparse_vectors(spark, documents, output), words)
+    # Of the copies of one text, only the first few can be among a question's best.
+    copy_no = F.row_number().over(Window.partitionBy("text_id").orderBy("doc_id"))
+    keyed = documents.select("doc_id", F.sha2("text", 256).alias("text_id")).withColumn("copy_no", copy_no)
+    postings = write_version(vectors.join(keyed.where(F.col("copy_no") <= k), "text_id"), scratch)
+    vocabulary = _vocabulary(postings).withColumn("idf", word_weight(F.col("word")).cast("double"))
 
-    found = search_index(with_hashed_embedding(questions.distinct(), "text", HASHED_DIMENSIONS), f"{output}/index", k)
-    return found.select(F.col("query_id").alias("item_id"), "place", F.col("item_id").alias("doc_id"), "cosine")
+    lengths = words.groupBy("item_id").agg(F.sqrt(F.sum(word_weight(F.col("word")) ** 2)).alias("length"))
+    return (
+        best_documents(postings, vocabulary, words, k, scored)
+        .join(lengths, "item_id")
+        .select("item_id", "place", "doc_id", (F.col("score") / F.col("length")).alias("cosine"))
+    )

@@ -3,14 +3,12 @@
 import math
 import re
 from collections import Counter, defaultdict
-from hashlib import sha256
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyglass.operators.documents import (
-    HASHING_MODEL,
     answer_questions,
     best_documents,
     document_embedding,
@@ -21,7 +19,7 @@ from tallyglass.operators.documents import (
     profile_document_search,
     question_words,
 )
-from tests.support import assert_matches_sql, assert_rows, read_rows, sql_of, table, tuples
+from tests.support import assert_matches_sql, assert_rows, data_folder, read_rows, sql_of, table
 
 DOCUMENTS = "doc_id bigint, source string, text string"
 QUESTIONS = "item_id bigint, text string"
@@ -119,23 +117,39 @@ def test_hashed_vectors_bring_texts_with_shared_words_together(spark, data_dir):
     assert np.corrcoef(similarity, shared)[0, 1] > 0.7
 
 
+def test_vector_search_never_returns_a_changed_or_removed_document(spark, tmp_path):
+    def search(texts):
+        folder = data_folder(
+            tmp_path,
+            documents=("doc_id bigint, text string", texts.items()),
+            benchmark=("item_id bigint, text string", [(1, "red fox"), (2, "blue whale")]),
+        )
+        return document_vector_search(spark, folder, f"{folder}/store")
+
+    assert_rows(search({1: "Red fox", 2: "blue whale", 3: None}), [(1, 1, 1, 1.0), (2, 1, 2, 1.0)])
+    assert_rows(search({1: "green frog", 4: "Red fox"}), [(1, 1, 4, 1.0)])
+
+
 def test_vector_search_finds_the_most_similar_documents_and_those_that_quote_the_question(spark, data_dir, tmp_path):
-    found = document_vector_search(spark, data_dir, str(tmp_path)).collect()
-    embed_texts(spark, spark.read.parquet(f"{data_dir}/benchmark.parquet"), str(tmp_path))
-    vectors = dict(tuples(spark.read.parquet(str(tmp_path / HASHING_MODEL))))
+    scored = spark.sparkContext.accumulator(0)
+    found = document_vector_search(spark, data_dir, str(tmp_path), scored=scored).collect()
     questions, documents = (
         {row[key]: row["text"] for row in read_rows(data_dir, name)}
         for name, key in (("benchmark", "item_id"), ("documents", "doc_id"))
     )
 
     def vector(text):
-        return vectors[sha256(text.encode()).hexdigest()]
-
-    stored, hits = np.array([vector(text) for text in documents.values()]), 0
-    for item_id, _, doc_id, cosine in found:
-        assert cosine == pytest.approx(np.dot(vector(questions[item_id]), vector(documents[doc_id])), abs=1e-6)
-        hits += cosine >= np.sort(stored @ vector(questions[item_id]))[-5] - 1e-6
-    assert hits >= 0.9 * 5 * len(questions)
+        weights = {word: min(len(word), 10) for word in re.findall(r"[^\W_]+", text.lower())}
+        length = np.linalg.norm(list(weights.values()))
+        return {word: weight / length for word, weight in weights.items()}
+
+    stored, expected = {doc_id: vector(text) for doc_id, text in documents.items()}, []
+    for item_id, asked in zip(questions, map(vector, questions.values())):
+        cosines = {no: float(sum(own.get(word, 0) * asked[word] for word in asked)) for no, own in stored.items()}
+        best = sorted(filter(cosines.get, cosines), key=lambda no: (-round(cosines[no], 11), no))[:5]
+        expected += [(item_id, place, no, cosines[no]) for place, no in enumerate(best, 1)]
+    assert_rows(map(tuple, found), expected)
+    assert scored.value < 0.15 * len(questions) * len(documents)
     quoted = {no for no, question in questions.items() if any(question in text for text in documents.values())}
     answered = {row.item_id for row in found if questions[row.item_id] in documents[row.doc_id]}
     assert len(answered) >= 0.75 * len(quoted) > 0
