@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyglass.plans.skew import block_number, running_totals
-from tallyglass.sources.storage import ensure_checkpoint_dir, find_paths, new_folder, write_named_files
+from tallyglass.sources.storage import ensure_checkpoint_dir, find_paths, new_folder, next_version, write_named_files
 
 WINDOW_SECONDS = 5
 # A segment with more words and more seconds than these is cut into captions of five words.
@@ -134,17 +134,18 @@ def srt_time(seconds: Column) -> Column:
 
 
 def write_subtitles(spark: SparkSession, segments: DataFrame, output: str) -> DataFrame:
-    """Turn raw segments into one subtitle file per recording under ``srt``, and return each file's text.
+    """Turn raw segments into one subtitle file per recording, and return each file's text.
 
-    The ``raw`` segments and the synchronized ``captions`` are kept beside them as JSON. A recording
-    that had a file and now comes without captions gets an empty one, so no outdated subtitle is shown.
+    Each run replaces all files by writing the next version of ``output``; ``subtitle_folder`` names the current
+    ones. The ``raw`` segments and the synchronized ``captions`` are kept beside them as JSON.
     """
+    output = next_version(spark, output)
     ensure_checkpoint_dir(spark)
     raw = segments.select("rec_id", "seq", "start_s", "end_s", "text")
-    raw.write.mode("overwrite").json(f"{output}/raw")
+    raw.write.json(f"{output}/raw")
 
     captions = split_captions(spark.read.schema(raw.schema).json(f"{output}/raw")).checkpoint()
-    captions.write.mode("overwrite").json(f"{output}/captions")
+    captions.write.json(f"{output}/captions")
 
     start, end = srt_time(F.col("start_s")), srt_time(F.col("end_s"))
     cues = running_totals(captions, ["rec_id"], ["seq", "chunk_no"], cue_no=F.lit(1)).select(
@@ -160,23 +161,19 @@ def write_subtitles(spark: SparkSession, segments: DataFrame, output: str) -> Da
         .checkpoint()
     )
     name = F.format_string("%s.srt", "rec_id").alias("name")
-    pieces = pages.select(name, "place", "content")
-    if find_paths(spark, f"{output}/srt_files"):
-        emptied = (
-            spark.read.schema("name string")
-            .parquet(f"{output}/srt_files")
-            .join(raw.select(name).distinct(), "name", "left_semi")
-            .join(pieces, "name", "left_anti")
-            .withColumns({"place": F.lit(0), "content": F.lit("")})
-        )
-        pieces = pieces.unionByName(emptied.checkpoint())
-    write_named_files(pieces, f"{output}/srt")
+    write_named_files(pages.select(name, "place", "content"), f"{output}/srt")
     return pages.groupBy("rec_id").agg(
         F.sum("cues").alias("cues"),
         F.array_join(F.sort_array(F.collect_list(F.struct("place", "content")))["content"], "").alias("srt"),
     )
 
 
+def subtitle_folder(spark: SparkSession, output: str) -> str | None:
+    """The folder with the subtitle files of the last complete run; None if there has been none."""
+    listings = find_paths(spark, f"{output}/*/srt_files/_SUCCESS")
+    return listings[-1].removesuffix("_files/_SUCCESS") if listings else None
+
+
 def subtitle_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the SRT subtitles of every recording in the transcript table."""
     segments = spark.read.parquet(f"{data_dir}/transcript_segments.parquet")

@@ -34,7 +34,7 @@ def test_a_stream_is_run_to_its_end(spark, small_data_dir, tmp_path):
 
 def test_a_table_argument_is_read_from_its_path(spark, small_data_dir, tmp_path):
     main(["write-subtitles", f"{small_data_dir}/transcript_segments.parquet", str(tmp_path)])
-    assert list(tmp_path.glob("srt/*.srt"))
+    assert list(tmp_path.glob("*/srt/*.srt"))
 
 
 def test_a_result_never_replaces_an_input(spark, tmp_path):

@@ -1,6 +1,14 @@
 """Captions and subtitle files on hand-written rows."""
 
-from tallyglass.operators.transcripts import caption_context, split_captions, transcript_windows, write_subtitles
+from pathlib import Path
+
+from tallyglass.operators.transcripts import (
+    caption_context,
+    split_captions,
+    subtitle_folder,
+    transcript_windows,
+    write_subtitles,
+)
 from tests.support import assert_rows, data_folder, table
 
 TIMED_TEXT = "rec_id bigint, seq bigint, start_s double, end_s double, text string"
@@ -23,20 +31,26 @@ def test_subtitle_files_equal_the_result_and_are_replaced(spark, tmp_path):
     segments = table(spark, TIMED_TEXT, [(1, 7, 0.5, 1.001, "größer"), (1, 2, 3661.2567, 360000.0, "two\nlines")])
     srt = "1\n01:01:01,256 --> 100:00:00,000\ntwo\nlines\n\n2\n00:00:00,500 --> 00:00:01,000\ngrößer\n\n"
     assert_rows(write_subtitles(spark, segments, str(tmp_path)), [(1, 2, srt)])
-    assert {file.name: file.read_bytes() for file in tmp_path.glob("srt/*")} == {"1.srt": srt.encode()}
+    assert current_files(spark, tmp_path) == {"1.srt": srt.encode()}
+
+
+def current_files(spark, output):
+    folder = Path(subtitle_folder(spark, str(output)).removeprefix("file:"))
+    return {file.name: file.read_bytes() for file in folder.glob("*")}
 
 
-def test_a_recording_that_loses_its_captions_loses_its_subtitles(spark, tmp_path):
-    write_subtitles(spark, table(spark, TIMED_TEXT, [(1, 0, 0.0, 1.0, "old")]), str(tmp_path))
+def test_a_recording_that_loses_its_captions_or_is_gone_loses_its_subtitles(spark, tmp_path):
+    write_subtitles(spark, table(spark, TIMED_TEXT, [(no, 0, 0.0, 1.0, "old") for no in (1, 3)]), str(tmp_path))
+    assert current_files(spark, tmp_path).keys() == {"1.srt", "3.srt"}
     silent = table(spark, TIMED_TEXT, [(1, 0, 0.0, 1.0, ""), (2, 0, 0.0, 1.0, "")])
     assert_rows(write_subtitles(spark, silent, str(tmp_path)), [])
-    assert {file.name: file.read_bytes() for file in tmp_path.glob("srt/*")} == {"1.srt": b""}
+    assert current_files(spark, tmp_path) == {}
 
 
 def test_a_long_recording_keeps_its_order_in_the_file_and_the_result(spark, tmp_path, either_plan):
     segments = table(spark, TIMED_TEXT, [(1, -no, 0.0, 1.0, str(-no)) for no in range(3000)])
     srt = write_subtitles(spark, segments, str(tmp_path)).first().srt
-    assert (tmp_path / "srt" / "1.srt").read_text() == srt
+    assert current_files(spark, tmp_path) == {"1.srt": srt.encode()}
     assert list(map(int, srt.splitlines()[2::4])) == list(range(-2999, 1))
 
 
