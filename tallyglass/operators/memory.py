@@ -3,8 +3,9 @@
 Rows of ``chat_requests`` with one ``request_id`` are copies and count once. Unless a job says
 otherwise, a question only recalls memories of its own session.
 
-A *store* is a Parquet table with one partition for each ``bucket`` of sessions. Its number of buckets and
-its last id are kept under ``_head``, so saving a load reads only the buckets of that load's sessions.
+A *store* has one partition for each ``bucket`` of sessions, and is read with ``read_memories``. Its number of
+buckets and its last id are kept under ``_head``, so saving a load reads only the buckets of that load's sessions.
+A store that outgrows its buckets is rewritten with more, so what a load reads does not grow with the store.
 """
 
 import os
@@ -24,7 +25,14 @@ from tallyglass.plans.neighbours import nearest_neighbours
 from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, block_number, hot_key_salts, running_totals
 from tallyglass.plans.vector_index import CENTRES, build_index, extend_index, search_index
 from tallyglass.sources.schemas import MEMORIES
-from tallyglass.sources.storage import current_folders, ensure_checkpoint_dir, find_paths, new_folder, next_version
+from tallyglass.sources.storage import (
+    current_folders,
+    ensure_checkpoint_dir,
+    find_paths,
+    latest_version,
+    new_folder,
+    next_version,
+)
 
 # A question recalls this many memories, if they reach this score: 1 minus their Euclidean distance.
 TOP_K, MIN_SCORE = 5, 0.75
@@ -33,8 +41,10 @@ ANONYMOUS = "anonymous"
 IDENTITY = ["session_id", "user_id", "message"]
 # The store also records which request a memory was saved from.
 STORE = f"request_id bigint, {MEMORIES}"
-# A new store gets a bucket for this many memories, within these limits.
-MEMORIES_PER_BUCKET, FEWEST_BUCKETS, MOST_BUCKETS = 500_000, 8, 65_536
+# The session setting for the memories that a bucket holds on average at most, and its default.
+BUCKET_SETTING, BUCKET_MEMORIES = "spark.tallyglass.bucketMemories", "500000"
+# A store has at least this many buckets, and is laid out with room to grow by this factor.
+FEWEST_BUCKETS, ROOM_TO_GROW = 8, 4
 # The size of the vectors that are made from messages.
 TEXT_DIMENSIONS = 256
 
@@ -64,27 +74,40 @@ def memory_candidates(requests: DataFrame) -> DataFrame:
     )
 
 
+def _layout(spark: SparkSession, store: str) -> str:
+    """The folder that holds a store's buckets now: the store itself, or the last one to which it was rewritten."""
+    return latest_version(spark, f"{store}/_grown") or store
+
+
 def read_memories(spark: SparkSession, store: str, *, buckets: Collection[int] | None = None) -> DataFrame:
     """The memories of a store, or of some of its buckets. Files that lie in the store itself belong to every bucket."""
-    chosen = "*" if buckets is None else f"{{{','.join(map(str, buckets or [None]))}}}"
-    paths = find_paths(spark, f"{store}/bucket={chosen}") + find_paths(spark, f"{store}/*.parquet")
+    chosen, folder = "*" if buckets is None else f"{{{','.join(map(str, buckets or [None]))}}}", _layout(spark, store)
+    paths = find_paths(spark, f"{folder}/bucket={chosen}") + find_paths(spark, f"{folder}/*.parquet")
     return spark.read.schema(STORE).option("recursiveFileLookup", True).parquet(*paths)
 
 
-def _bucket_of_session(spark: SparkSession, store: str, first_load: DataFrame) -> Column:
-    """A store's bucket for ``session_id``. A new store takes its number of buckets from the size of its first load."""
-    layout = f"{store}/_head/layout"
+def _bucket_count(folder: str, first_load: DataFrame) -> int:
+    """The number of buckets of a layout. A new one takes it from the size of its first load."""
+    spark, layout = first_load.sparkSession, f"{folder}/_head/layout"
     if not find_paths(spark, f"{layout}/_SUCCESS"):
-        wanted = F.greatest(F.ceil(F.count("*") / MEMORIES_PER_BUCKET), F.lit(FEWEST_BUCKETS))
-        first_load.agg(F.least(wanted, F.lit(MOST_BUCKETS)).alias("buckets")).write.mode("overwrite").json(layout)
-    return F.pmod(F.xxhash64("session_id"), F.lit(spark.read.json(layout, "buckets bigint").first().buckets))
+        wanted = F.ceil(ROOM_TO_GROW * F.count("*") / int(spark.conf.get(BUCKET_SETTING, BUCKET_MEMORIES)))
+        first_load.agg(F.greatest(wanted, F.lit(FEWEST_BUCKETS)).alias("buckets")).write.mode("append").json(layout)
+    return spark.read.json(layout, "buckets bigint").first().buckets
+
+
+def _bucket_of_session(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("session_id"), F.lit(buckets))
+
+
+def _append_to_buckets(memories: DataFrame, folder: str, buckets: int) -> None:
+    rows = memories.withColumn("bucket", _bucket_of_session(buckets))
+    rows.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(folder)
 
 
 def start_store(spark: SparkSession, memories: DataFrame, store: str) -> None:
     """Fill a new store with existing memories, as they stand. A store that holds some already is left alone."""
     if not find_paths(spark, f"{store}/{{_SUCCESS,*.parquet}}"):
-        rows = memories.withColumn("bucket", _bucket_of_session(spark, store, memories))
-        rows.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(store)
+        _append_to_buckets(memories, store, _bucket_count(store, memories))
 
 
 def save_memories(
@@ -98,7 +121,16 @@ def save_memories(
     """
     ensure_checkpoint_dir(spark)
     candidates = memory_candidates(requests.drop("embedding") if from_text else requests)
-    bucket = _bucket_of_session(spark, store, candidates)
+    counter, buckets = f"{store}/_head/last_id", _bucket_count(_layout(spark, store), candidates)
+    if find_paths(spark, f"{counter}/_SUCCESS"):
+        last_id, size = spark.read.json(counter, "id bigint, size bigint").fillna(0).first()
+    else:
+        last_id, size = read_memories(spark, store).agg(F.zeroifnull(F.max("id")), F.count("*")).first()
+    if size > buckets * int(spark.conf.get(BUCKET_SETTING, BUCKET_MEMORIES)):
+        everything, grown = read_memories(spark, store), next_version(spark, f"{store}/_grown")
+        _append_to_buckets(everything, grown, buckets := _bucket_count(grown, everything))
+
+    bucket = _bucket_of_session(buckets)
     touched, session_count = candidates.select("session_id").distinct().agg(F.collect_set(bucket), F.count("*")).first()
     stored = read_memories(spark, store, buckets=touched)
 
@@ -114,17 +146,13 @@ def save_memories(
     )
 
     # Ids are reserved before they are used, so a broken write leaves a gap and never a repeated id.
-    counter = f"{store}/_head/last_id"
-    has_counter = find_paths(spark, f"{counter}/_SUCCESS")
-    ids = spark.read.json(counter, "id bigint") if has_counter else read_memories(spark, store)
-    last_id = ids.agg(F.max("id")).first()[0] or 0
-    unsaved.agg((F.count("*") + last_id).alias("id")).write.mode("overwrite").json(counter)
+    reserved = unsaved.agg((F.count("*") + last_id).alias("id"), (F.count("*") + size).alias("size"))
+    reserved.write.mode("overwrite").json(counter)
 
     rows = running_totals(unsaved, [], ["request_id"], place=F.lit(1)).withColumn("id", F.col("place") + last_id)
     if from_text:
         rows = with_hashed_embedding(rows, "message", TEXT_DIMENSIONS)
-    rows = rows.select(*stored.columns, bucket.alias("bucket"))
-    rows.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(store)
+    _append_to_buckets(rows.select(*stored.columns), _layout(spark, store), buckets)
     return read_memories(spark, store, buckets=touched).where(F.col("id") > last_id)
 
 

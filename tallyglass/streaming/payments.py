@@ -229,8 +229,7 @@ def flag_by_monthly_rules(
 
     def store(matches: DataFrame, _batch_id: int) -> None:
         stored = spark.read.schema(MINED_FLAGS).parquet(*find_paths(spark, f"{output}/flags"))
-        # The rules have all been read into the plan, so they are few.
-        flags = matches.join(F.broadcast(rules), ["model_version", "rule_id"]).select(*stored.columns).distinct()
+        flags = matches.join(rules, ["model_version", "rule_id"]).select(*stored.columns).distinct()
         first_id = flags.persist().agg(F.min("auth_id")).first()[0]
         new_flags = flags.join(stored.where(F.col("auth_id") >= first_id), "auth_id", "left_anti")
         new_flags.write.mode("append").parquet(f"{output}/flags")

@@ -16,8 +16,8 @@ from tallyglass.sources.storage import append_delta, delta_folders, find_paths,
 
 KAFKA = "kafka://"
 AUTH_TOPIC = "auth-events"
-# The most that one batch takes from a backlog of files.
-BATCH_BYTES = 64 << 30
+# The most that one batch takes from a backlog of files, and from one of Kafka records.
+BATCH_BYTES, BATCH_RECORDS = 64 << 30, 200_000_000
 
 RECEIVED = "partition_id bigint, log_offset bigint, log_ts timestamp_ntz, msg_key string, msg_value string"
 EVENT_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -97,6 +97,7 @@ def _subscribe(spark: SparkSession, broker: str, topic: str) -> DataFrame:
             .option("kafka.bootstrap.servers", broker.removeprefix(KAFKA))
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
+            .option("maxOffsetsPerTrigger", BATCH_RECORDS)
             .load()
         )
     own_folder = f"{broker}/{folder_name(topic)}"

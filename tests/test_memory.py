@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyglass.operators.memory import (
+    BUCKET_SETTING,
     memory_approx_neighbours,
     memory_from_text,
     memory_index_lists,
@@ -22,7 +23,18 @@ from tallyglass.operators.memory import (
 )
 from tallyglass.plans.neighbours import nearest_neighbours
 from tallyglass.sources.schemas import CHAT_REQUESTS, MEMORIES
-from tests.support import arrow_table, assert_rows, at, data_folder, plan_of, read_rows, table, tuples, write_rows
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    at,
+    data_folder,
+    plan_of,
+    read_rows,
+    settings,
+    table,
+    tuples,
+    write_rows,
+)
 
 
 def directions(rows, key):
@@ -127,6 +139,20 @@ def test_a_small_load_reads_only_its_own_bucket_of_the_store(spark, tmp_path):
     assert_rows(save(2, "second").select("id", "message"), [(61, "second")])
 
 
+def test_a_store_that_grows_from_empty_gets_more_buckets(spark, tmp_path):
+    def save(numbers):
+        requests = table(spark, CHAT_REQUESTS, [(no, f"s{no}", "u", at(), None, "hello") for no in numbers])
+        return save_memories(spark, requests, str(tmp_path))
+
+    with settings(spark, {BUCKET_SETTING: 20}):
+        save(range(5))
+        save(range(300))
+        saved = save([7, 300])
+    assert_rows(saved.select("request_id", "id"), [(300, 301)])
+    assert spark.read.parquet(*saved.inputFiles()).count() < 2 * 20
+    assert sorted(row.request_id for row in read_memories(spark, str(tmp_path)).collect()) == list(range(301))
+
+
 def test_exact_search_equals_comparing_everything(spark, either_plan):
     random = np.random.default_rng(1)
     items, queries = ((100 + random.normal(size=(n, 3))).astype(np.float32).astype(float) for n in (500, 120))
