@@ -12,27 +12,40 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyglass.operators import (
     behaviour,
     conversations,
+    discovery,
     documents,
     fraud_rules,
     insights,
+    interactions,
     json_files,
+    level_shifts,
+    listings,
     memory,
+    memory_upkeep,
     merchants,
     models,
     pages,
     profiles,
     reconcile,
+    repair,
     segments,
+    spellings,
     transcripts,
 )
+from tallyglass.sources import json_array
 from tallyglass.sources.storage import check_apart, check_replaceable, find_paths, input_folders
-from tallyglass.streaming import chat, payments, topics
+from tallyglass.streaming import chat, closing, payments, topics
 
 MODULES = (
     reconcile,
+    repair,
     profiles,
+    discovery,
     json_files,
+    json_array,
     insights,
+    interactions,
+    level_shifts,
     behaviour,
     segments,
     fraud_rules,
@@ -40,12 +53,16 @@ MODULES = (
     documents,
     conversations,
     memory,
+    memory_upkeep,
     merchants,
+    spellings,
     pages,
+    listings,
     transcripts,
     topics,
     payments,
     chat,
+    closing,
 )
 
 # The jobs give the same results on any session; these settings only suit them best.
@@ -138,8 +155,10 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODU
         check_apart(spark, [result_path], input_folders(result))
         check_replaceable(spark, result_path)
         result.write.mode("overwrite").parquet(result_path)
-    elif result is not None:
+    elif isinstance(result, DataFrame):
         result.show()
+    elif result is not None:
+        print(result)
 
 
 if __name__ == "__main__":

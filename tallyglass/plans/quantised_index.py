@@ -46,7 +46,9 @@ CANDIDATES_PER_ROW = 4
 GROWTH_BEFORE_REBUILD = 4
 
 # A tombstone has no code, and the ``update`` of the entry that it buries.
-ENTRIES = "id bigint, update string, digest bigint, code binary, half_square float, embedding array<float>, list_no bigint"
+ENTRIES = """
+    id bigint, update string, digest bigint, code binary, half_square float, embedding array<float>, list_no bigint
+"""
 CATALOG = "update string, list_no bigint, change bigint"
 CENTRES = "level int, node bigint, children binary"
 
@@ -103,7 +105,9 @@ def _sample(rows: DataFrame, wanted: int, total: int) -> DataFrame:
     return drawn.groupBy("embedding").agg(F.min("id").alias("id")).select("id", "embedding")
 
 
-def _to_children(rows: pa.RecordBatch, centres: np.ndarray, fan_out: int, width: int, residuals: bool) -> pa.RecordBatch:
+def _to_children(
+    rows: pa.RecordBatch, centres: np.ndarray, fan_out: int, width: int, residuals: bool
+) -> pa.RecordBatch:
     """Copy each row to the ``width`` nearest children of its node."""
     points = _units(rows["embedding"])
     products = points @ centres.T
@@ -111,13 +115,14 @@ def _to_children(rows: pa.RecordBatch, centres: np.ndarray, fan_out: int, width:
     child = np.argsort(-nearness, axis=1, kind="stable")[:, :width] if width > 1 else nearness.argmax(axis=1)[:, None]
     row, child = np.repeat(np.arange(len(rows)), child.shape[1]), child.ravel()
     offsets = (points[row] - centres[child])[:, : points.shape[1] if residuals else 0]
+    starts = offsets.shape[1] * np.arange(len(row) + 1, dtype=np.int32)
     return pa.record_batch({
         "id": rows["id"].take(row),
         "embedding": rows["embedding"].take(row),
         "node": rows["node"].to_numpy()[row] * fan_out + child,
         "nearness": nearness[row, child],
         "product": products[row, child],
-        "residual": pa.ListArray.from_arrays(offsets.shape[1] * np.arange(len(row) + 1, dtype=np.int32), offsets.ravel()),
+        "residual": pa.ListArray.from_arrays(starts, offsets.ravel()),
     })
 
 
@@ -393,7 +398,7 @@ def search_index(queries: DataFrame, index: str, k: int, *, probes: int = 0, min
     opened = opened._replace(probes=probes or opened.probes)
     asking = with_direction(queries).select("id", "embedding", F.xxhash64("embedding").alias("digest")).checkpoint()
     questions = asking.select(F.col("digest").alias("id"), "embedding").dropDuplicates(["id"])
-    visits = _descend(questions, opened).select("id", "embedding", "product", F.col("node").alias("list_no")).checkpoint()
+    visits = _descend(questions, opened).selectExpr("id", "embedding", "product", "node AS list_no").checkpoint()
 
     catalog, tile_rows = _catalog(spark, opened), int(spark.conf.get(TILE_SETTING, TILE_ROWS))
     sizes = (
@@ -414,8 +419,8 @@ def search_index(queries: DataFrame, index: str, k: int, *, probes: int = 0, min
 
     entries = _live_entries(catalog.join(sizes.where(is_probed), "list_no", "left_semi"), opened)
     codes = _in_tiles(entries.select("list_no", "id", "code", "half_square"), crowded, "item", "query")
-    shortlists = _shortlists(_in_tiles(visits, crowded, "query", "item"), codes, opened.codebooks, CANDIDATES_PER_ROW * k)
-    shortlists = shortlists.checkpoint()
+    visits = _in_tiles(visits, crowded, "query", "item")
+    shortlists = _shortlists(visits, codes, opened.codebooks, CANDIDATES_PER_ROW * k).checkpoint()
 
     n_queries, exact_pairs = asking.count(), shortlists.count()
     record = {
@@ -429,7 +434,7 @@ def search_index(queries: DataFrame, index: str, k: int, *, probes: int = 0, min
 
     salt, every_salt = hot_key_salts(shortlists, ["item_id"])
     vectors = entries.select(F.col("id").alias("item_id"), "embedding").withColumn("salt", every_salt)
-    vectors = vectors.join(broadcast_if_few(shortlists.select("item_id").distinct(), exact_pairs), "item_id", "left_semi")
+    vectors = vectors.join(broadcast_if_few(shortlists.select("item_id").distinct(), exact_pairs), "item_id", "semi")
     best = (
         shortlists.withColumn("salt", salt)
         .join(vectors, ["item_id", "salt"])

@@ -12,7 +12,6 @@ Rows and queries have a unique ``id`` and an ``embedding``. Null and all-zero em
 and are left out. Only centres and bounded samples ever leave the executors.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,7 +109,7 @@ def _in_lists(rows: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def trial_neighbours(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """A fixed number of the rows, and the ``embedding`` of each one's true nearest others with the id of that ``trial``.
+    """A fixed number of the rows, and the ``embedding`` of the true nearest others of each such ``trial``.
 
     Copies of a trial's own vector are no neighbours, since any search finds them. None if there are no others.
     """
@@ -149,7 +148,7 @@ def _measure(spark: SparkSession, index: str, centres: np.ndarray) -> None:
     probes = 1
     if neighbours is not None:
         pairs = neighbours.join(trials.toDF("trial", "asked"), "trial").toArrow().combine_chunks()
-        asked, found = (as_matrix(pairs[name].chunk(0), unit_length=True) @ centres.T for name in ("asked", "embedding"))
+        asked, found = (as_matrix(pairs[name].chunk(0)) @ centres.T for name in ("asked", "embedding"))
         turns = (asked >= np.take_along_axis(asked, found.argmax(axis=1)[:, None], 1)).sum(axis=1)
         probes += int(np.quantile(turns, TRIAL_RECALL, method="higher"))
     sizes = members.groupBy("list_no").agg(F.count("*").alias("rows"))

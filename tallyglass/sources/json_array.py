@@ -35,7 +35,9 @@ _RANGES_PER_TASK = 8
 # For a range that starts outside a string and for one that starts inside: by how much it changes the depth, and
 # the least depth of its commas, counted from its start, with their number and the place of the first.
 _CASE = pa.struct(dict.fromkeys(("change", "comma_depth", "commas", "first_comma"), pa.int64()))
-_SUMMARY = pa.schema(dict.fromkeys(("start", "quotes", "first_sign", "last_sign"), pa.int64()) | {"cases": pa.list_(_CASE)})
+_SUMMARY = pa.schema(
+    dict.fromkeys(("start", "quotes", "first_sign", "last_sign"), pa.int64()) | {"cases": pa.list_(_CASE)}
+)
 
 
 def _open(address: str) -> pa.NativeFile:
@@ -152,7 +154,8 @@ def read_json_array(spark: SparkSession, path: str, *, split_bytes: int = SPLIT_
                 summaries = [_summarise(file, start, size) for start in batch["id"].to_pylist()]
                 yield pa.RecordBatch.from_pylist(summaries, _SUMMARY)
 
-    parts = _scanned(spark.range(0, length, size, tasks).mapInArrow(summarise, from_arrow_schema(_SUMMARY))).checkpoint()
+    summaries = spark.range(0, length, size, tasks).mapInArrow(summarise, from_arrow_schema(_SUMMARY))
+    parts = _scanned(summaries).checkpoint()
     opening, closing, quotes, depth, comma_depth = parts.agg(
         F.min("first_sign"), F.max("last_sign"), F.sum("quotes"), F.sum("case.change"), F.min("comma_depth")
     ).first()

@@ -27,7 +27,7 @@ CARDS = {
     "<h3><b>Wool</b> hat</h3><span><span>$</span><span>19</span><sup>99</sup></span>": [HAT],
     "<h3>Dr. Martens boot</h3><p>Rs. 5,999</p>": [("Dr. Martens boot", "INR", "5999")],
     "<h1>Our shop</h1><ul><li><span>Wool hat</span><span>$19.99</span></ul><footer>About us</footer>": [HAT],
-    "<h1>Shop</h1><h3>Wool hat</h3><p>Warm</p><p>$19.99</p><h3>Cap</h3><p>Light</p><p>$9</p><h3>Contact</h3>": [HAT, CAP],
+    "<h1>Shop</h1><h3>Wool hat</h3><p>Warm<p>$19.99<h3>Cap</h3><p>Light<p>$9<h3>Contact</h3>": [HAT, CAP],
     "<dl><dt>Wool hat<dd>$19.99<dt>Cap<dd>$9</dl>": [HAT, CAP],
     "<table><tr><th>No.<th>Item<th>Cost<tr><td>A-17<td>Wool hat<td>$19.99<tr><td>B-2<td>Cap<td>$9</table>": [HAT, CAP],
     "<ul><li>Wool hat – $19.99<li>Cap: $9 (was $12)</ul>": [HAT, CAP],
@@ -75,7 +75,7 @@ def test_declared_products(spark):
 
 def generated_page(chance):
     """A listing in a layout that is drawn at random, and its products."""
-    outer, item, cell = chance.choice([("div", "div", "div"), ("ul", "li", "span"), ("table", "tr", "td"), ("p", "a", "span")])
+    outer, item, cell = chance.choice(["div div div", "ul li span", "table tr td", "p a span"]).split()
     name_tag = chance.choice(["h2", "h4", "a", "b", "span"] if outer != "p" else ["span"])
     order = chance.choice(["name about price", "name price about", "price name about", "name vendor about price"])
     wrappers, products, cards = chance.randrange(3) * (cell == "div"), [], ""
@@ -84,7 +84,8 @@ def generated_page(chance):
         return f'<{tag} class="{chance.choice(["price", "name", "x1", "old"])}">{content}</{tag}>'
 
     for number in range(chance.choice([1, 2, 3, 9])):
-        name = f"{chance.choice(['Dr. Oak', 'A&B', 'ÉTÉ', '<Zed>', '3M'])} {chance.choice(['boot', 'LAMP'])} {number % 4}"
+        maker = chance.choice(["Dr. Oak", "A&B", "ÉTÉ", "<Zed>", "3M"])
+        name = f"{maker} {chance.choice(['boot', 'LAMP'])} {number % 4}"
         amount = Decimal(chance.randrange(100, 900_000)) / 100
         sign, currency = chance.choice([("$", "USD"), ("Rs. ", "INR"), ("ZAR ", "ZAR"), ("XTS ", "XTS")])
         former = chance.choice(["", "<del>$9,999</del> ", '<span style="text-decoration: line-through">$1</span>'])

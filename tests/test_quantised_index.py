@@ -56,7 +56,8 @@ def test_deleted_and_changed_rows_never_return(spark, tmp_path):
 
     build_index(table(spark, VECTORS, rows), index)
     deleted = table(spark, "id bigint", [(0,), (4,), (999,)])
-    changed = table(spark, VECTORS, [(1, vectors[2]), (3, [0.0] * 30), (4, vectors[5]), (5, vectors[5]), (500, vectors[0])])
+    changes = {1: vectors[2], 3: [0.0] * 30, 4: vectors[5], 5: vectors[5], 500: vectors[0]}
+    changed = table(spark, VECTORS, changes.items())
     update_index(index, deleted, changed)
     written = files_of(index)
     update_index(index, deleted, changed)
