@@ -15,7 +15,8 @@ from tests.support import assert_matches_sql, assert_rows, sql_of, table
 def chatter(seed, count):
     """Texts from few words, one pair of which is very common, with every kind of separator."""
     chance = random.Random(seed)
-    words = ["of the"] * 8 + ["New York City", "a", "A", "b", "c", "É", "é", "漢", "x\xa0y", "\x00", "𝄞", "\uffff", "z\x01"]
+    words = ["of the"] * 8 + ["New York City", "a", "A", "b", "c", "É", "é", "漢", "x\xa0y"]
+    words += ["\x00", "𝄞", "\uffff", "z\x01"]
     gaps = [" "] * 30 + list("\t.,;:!?\n\x0b\x0c\r") + ["  ", " . "]
     lengths = [chance.randrange(60) for _ in range(count)]
     texts = ["".join(chance.choice(words) + chance.choice(gaps) for _ in range(length)) for length in lengths]
