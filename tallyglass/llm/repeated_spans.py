@@ -256,8 +256,12 @@ def _search_shard(shard: pa.Table, length: int, head: int, merges: int, hot_anch
     if is_hot.any():
         route[is_hot] = window_hashes(text, length).view(np.int64)[windows[leaving[is_hot]]]
         envoys = leaving[is_hot & opens_head[leaving]]
-        route = np.append(route, window_hashes(text, head).view(np.int64)[windows[envoys]])
-        leaving = np.append(leaving, envoys)
+        # The last windows of a stretch run into text that occurs once, unless the stretch was cut for its size.
+        first, n_heads = stretches["start"].to_numpy(), np.diff(bounds) - length + 1
+        reach = bounds[:-1] + n_heads - (length - head) * (first // _SCAN_BYTES == (first + n_heads) // _SCAN_BYTES)
+        may_repeat = ~is_hot | (windows[leaving] < reach[np.searchsorted(bounds, windows[leaving], side="right") - 1])
+        route = np.append(route[may_repeat], window_hashes(text, head).view(np.int64)[windows[envoys]])
+        leaving = np.append(leaving[may_repeat], envoys)
     _, by_place = np.unique(route % merges << 32 | windows[leaving], return_index=True)
     merge, places = route[by_place] % merges, windows[leaving[by_place]]
     opens_piece = run_starts(merge, places - np.arange(len(places)))
@@ -309,7 +313,7 @@ def _merge_runs(runs: pa.Table, length: int, head: int) -> pa.Table:
         waiting.append(np.insert(left, places[~equal], right[~equal]))
 
     bounds = bounds_of(pc.subtract(pieces["end"], pieces["start"]).to_numpy())
-    head_at = np.ndarray(len(window_at), f"V{head}", data, strides=(1,))
+    head_at = np.ndarray(len(window_at), f"S{head}", data, strides=(1,))
     shares_head = _has_twin(len(data), waiting[0], run_starts(head_at[waiting[0]])) & ~is_repeated
     return pa.concat_tables([
         passed_on,
