@@ -26,6 +26,7 @@ from tallyglass.operators import (
     models,
     pages,
     profiles,
+    questions,
     reconcile,
     repair,
     segments,
@@ -51,6 +52,7 @@ MODULES = (
     fraud_rules,
     models,
     documents,
+    questions,
     conversations,
     memory,
     memory_upkeep,
