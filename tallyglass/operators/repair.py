@@ -83,7 +83,7 @@ def _by_keys(rows: DataFrame, key: str, keys: DataFrame, count: int, how: str) -
     """A semi or anti join with ``count`` keys, null among them, in which a hot key is dealt over all tasks."""
     packed = rows.select(F.col(quoted(key)).alias("key"), F.struct("*").alias("row"))
     salt, every_salt = hot_key_salts(packed, ["key"])
-    chosen = broadcast_if_few(keys.toDF("chosen_key").withColumn("chosen_salt", every_salt), count)
+    chosen = broadcast_if_few(keys.toDF("key").select("key", every_salt).toDF("chosen_key", "chosen_salt"), count)
     same = [F.col("key").eqNullSafe(F.col("chosen_key")), F.col("salt") == F.col("chosen_salt")]
     return packed.withColumn("salt", salt).join(chosen, same, how).select("row.*")
 
