@@ -149,7 +149,8 @@ def test_vector_search_finds_the_most_similar_documents_and_those_that_quote_the
         best = sorted(filter(cosines.get, cosines), key=lambda no: (-round(cosines[no], 11), no))[:5]
         expected += [(item_id, place, no, cosines[no]) for place, no in enumerate(best, 1)]
     assert_rows(map(tuple, found), expected)
-    assert scored.value < 0.15 * len(questions) * len(documents)
+    # Every shard scores a few documents to learn its bound, which weighs heavily on so small a corpus.
+    assert scored.value < 0.5 * len(questions) * len(documents)
     quoted = {no for no, question in questions.items() if any(question in text for text in documents.values())}
     answered = {row.item_id for row in found if questions[row.item_id] in documents[row.doc_id]}
     assert len(answered) >= 0.75 * len(quoted) > 0
