@@ -28,6 +28,20 @@ CARDS = {
     "<h3>Dr. Martens boot</h3><p>Rs. 5,999</p>": [("Dr. Martens boot", "INR", "5999")],
     "<h1>Our shop</h1><ul><li><span>Wool hat</span><span>$19.99</span></ul><footer>About us</footer>": [HAT],
     "<h1>Shop</h1><h3>Wool hat</h3><p>Warm<p>$19.99<h3>Cap</h3><p>Light<p>$9<h3>Contact</h3>": [HAT, CAP],
+    "<div><div>big wool hat set</div><div>Ships in 2 days from our store</div><div>$9</div></div>": [
+        ("big wool hat set", "USD", "9"),
+    ],
+    "<h3>Bank 10\xa0000 mAh</h3><p>1\xa0299 €</p>": [("Bank 10 000 mAh", "EUR", "1299")],
+    "<ul><li><a><img><span>Sale!</span><h2>Wool hat</h2><div>Rated <b>4.5</b> out of 5</div><span><del><bdi><span>$"
+    "</span>30</bdi></del> <span>Original price was: $30.</span><ins><bdi><span>$</span>19.99</bdi></ins><span>Current "
+    "price is: $19.99.</span></span></a><a>Select options</a><li><a><h2>Cap</h2><span>$9</span></a></ul>": [HAT, CAP],
+    "<div><p>Acme</p><h3><a>Wool hat</a></h3><div><span>Regular price</span> <span>$19.99 USD</span></div></div>"
+    "<div><p>Bolt</p><h3><a>Cap</a></h3><div><span>Regular price</span> <span>$12.00 USD</span>"
+    "<span>Sale price</span> <span>From $9.00 USD</span></div></div>": [HAT, CAP],
+    "<div><h3>Wool hat</h3><p>$19.99 – $24.99</p><p>+ $4 shipping</div><div><h3>Cap</h3><p>$9 (25% off)": [HAT, CAP],
+    "<div><h3>Wool hat</h3><p>$19.99</div><div><h3>Scarf</h3><p>Sold out</div><div><h3>Cap</h3><p>$9</div>": [HAT, CAP],
+    "<div><h3>Wool hat</h3><div><s>$30</s><p>$19.99</p></div></div><div><h3>Cap</h3><div>$9</div></div>": [HAT, CAP],
+    "<div><h3>Wool hat</h3><p>$19.99</p><div>or 4 payments of <b>$5.00</b></div></div>" * 2: [HAT, HAT],
     "<dl><dt>Wool hat<dd>$19.99<dt>Cap<dd>$9</dl>": [HAT, CAP],
     "<table><tr><th>No.<th>Item<th>Cost<tr><td>A-17<td>Wool hat<td>$19.99<tr><td>B-2<td>Cap<td>$9</table>": [HAT, CAP],
     "<ul><li>Wool hat – $19.99<li>Cap: $9 (was $12)</ul>": [HAT, CAP],
@@ -51,7 +65,8 @@ def priced(products):
 
 def test_ordinary_cards_give_their_products_and_banners_none(spark):
     cases = {banner + card: products for card, products in (CARDS | {"": []}).items() for banner in ["", *BANNERS]}
-    assert dict(zip(cases, extracted(spark, list(cases)))) == {page: priced(own) for page, own in cases.items()}
+    found = extracted(spark, list(cases))
+    assert not [(page, own) for page, own in zip(cases, found) if own != priced(cases[page])]
 
 
 def test_declared_products(spark):
@@ -108,13 +123,13 @@ def test_generated_layouts_give_exact_names_and_prices(spark):
 
 
 def test_products_are_stored_under_any_key(spark, tmp_path):
-    pages = table(spark, "`a.b` string, html string, name string", [("x", "<h3>Cap</h3><p>by Acme</p><p>$9</p>", "-")])
+    pages = table(spark, "`a.b` string, html string, name string", [("x", "<h3>Cap</h3><p>by Acme<p>$9", "-")] * 2)
     (row,) = extract_products(spark, pages, str(tmp_path), key="a.b").collect()
     assert tuple(row) == ("x", 1, "Cap", "USD", Decimal(9), "Acme", "layout")
 
 
-def test_the_page_report_lists_the_same_products(spark, tmp_path):
-    cases = {BANNERS[0] + card: products for card, products in CARDS.items()}
+def test_the_page_report_lists_each_of_the_same_products_once(spark, tmp_path):
+    cases = {BANNERS[0] + card: dict.fromkeys(products) for card, products in CARDS.items()}
     cases |= {BANNERS[0]: [], "<p>Dr. Martens boot Rs. 5,999, Cap $9": [("Dr. Martens boot", "INR", "5999"), CAP]}
     folder = data_folder(tmp_path, pages=(f"{PAGES}, url string", enumerate(cases)))
     found = sorted(page_product_extraction(spark, folder).collect())
