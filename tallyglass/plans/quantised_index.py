@@ -182,6 +182,8 @@ def _fit(rows: DataFrame, folder: str, total: int, distinct: int, most_children:
     def fit_node(sample: pa.Table) -> pa.Table:
         points = _units(sample.sort_by("id")["embedding"])
         centres = _refined(points, seed_centres(points.astype(np.float64), fan_out).astype(np.float32))
+        # Each level's sample holds that of the level above, so a child with points of its own gets children too.
+        centres = centres[np.unique(_nearest(points, centres))]
         return pa.table({"node": sample["node"][:1], "children": [centres.tobytes()], "dimensions": [points.shape[1]]})
 
     index = _Index(folder, total, 0, fan_out, np.empty((0, 0)))
@@ -418,7 +420,12 @@ def search_index(queries: DataFrame, index: str, k: int, *, probes: int = 0, min
     crowded = crowded.toDF("list_no", "item_parts", "query_parts")
 
     entries = _live_entries(catalog.join(sizes.where(is_probed), "list_no", "left_semi"), opened)
-    codes = _in_tiles(entries.select("list_no", "id", "code", "half_square"), crowded, "item", "query")
+    codes = entries.select("list_no", "id", "code", "half_square", "digest")
+    if n_crowded:
+        # A list may be crowded with copies of one vector, of which a query can return only the first few.
+        copy_no = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
+        codes = codes.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k)
+    codes = _in_tiles(codes.drop("digest", "copy_no"), crowded, "item", "query")
     visits = _in_tiles(visits, crowded, "query", "item")
     shortlists = _shortlists(visits, codes, opened.codebooks, CANDIDATES_PER_ROW * k).checkpoint()
 

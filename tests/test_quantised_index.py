@@ -46,6 +46,15 @@ def test_a_tree_of_several_levels_finds_nine_in_ten_and_reads_only_the_probed_li
     assert_rows(search_index(table(spark, VECTORS, asked[:1]), str(tmp_path), 5), answer)
 
 
+def test_of_very_many_copies_the_lowest_ids_are_returned(spark, tmp_path):
+    stored = clustered(4, 300)
+    stored += [{**stored[0], "id": no} for no in range(900, 300, -1)]
+    build_index(table(spark, VECTORS, stored), str(tmp_path))
+    with settings(spark, {TILE_SETTING: 50}):
+        found = search_index(table(spark, VECTORS, stored[:1]), str(tmp_path), 3)
+        assert_rows(found.select("place", "item_id"), [(1, 0), (2, 301), (3, 302)])
+
+
 def test_deleted_and_changed_rows_never_return(spark, tmp_path):
     index, rows = str(tmp_path), clustered(3, 300)
     vectors = [row["embedding"] for row in rows]
