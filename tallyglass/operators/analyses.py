@@ -22,6 +22,7 @@ from tallyglass.sources.storage import data_version, dataset_files, find_paths,
 # What differs between sessions in a plan's JSON, and the parts of a plan whose content that JSON leaves out.
 _SESSION_IDS = re.compile(r'"jvmId":"[^"]*"')
 _OPAQUE_PARTS = re.compile(r"UDF|UDAF|UDTF|LocalRelation|LogicalRDD|InSet")
+_CLOCK = re.compile(r'expressions\.(?:CurrentDate|CurrentTimestamp|LocalTimestamp|Now)"')
 _LOAD_FILES = "path string, stamp bigint"
 
 
@@ -78,13 +79,15 @@ def plan_fingerprint(rows: DataFrame, analysis: Callable[[DataFrame], DataFrame]
 
     It covers the normalised plan, the result's columns, the time zone, and the files of any other table that
     the analysis reads. Python functions and rows given in the code are covered by Spark's own hash of the plan,
-    which may differ between sessions; that only costs a recomputation.
+    which may differ between sessions; that only costs a recomputation. An analysis that reads the clock
+    is a new one every time.
     """
     spark = rows.sparkSession
     result = analysis(spark.read.schema(rows.schema).parquet())
     plan = _SESSION_IDS.sub("", result._jdf.queryExecution().analyzed().canonicalized().toJSON())
     facts = [plan, rows.schema.json(), result.schema.json(), spark.conf.get("spark.sql.session.timeZone")]
     facts += [result.semanticHash()] if _OPAQUE_PARTS.search(plan) else []
+    facts += [uuid.uuid4().hex] if _CLOCK.search(plan) else []
     facts += [data_version(spark, folder) for folder in sorted({_folder_of(path) for path in result.inputFiles()})]
     return hashlib.sha256(json.dumps([*facts, sorted(result.inputFiles())]).encode()).hexdigest()
 

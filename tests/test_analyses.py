@@ -54,6 +54,7 @@ def test_plans_that_differ_anywhere_have_different_fingerprints(spark):
     rows = table(spark, COUNTS, [])
     first, second = ([plan_fingerprint(rows, analysis) for analysis in variants()] for _ in range(2))
     assert first == second and len(set(first)) == len(first)
+    assert len({plan_fingerprint(rows, lambda rows: rows.select(F.current_date())) for _ in range(2)}) == 2
 
 
 def test_a_refresh_reads_only_new_files_and_counts_none_twice(spark, tmp_path):
