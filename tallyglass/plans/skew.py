@@ -69,6 +69,12 @@ def hot_key_salts(df: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
     return salt, every_salt
 
 
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, which should be stored and may have hot keys, with a table that has few rows for each key."""
+    salt, every_salt = hot_key_salts(rows, keys)
+    return rows.withColumn("salt", salt).join(other.withColumn("salt", every_salt), [*keys, "salt"], how).drop("salt")
+
+
 def block_number(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     """A column that cuts each hot group of ``df`` into consecutive blocks of about one task's size.
 
