@@ -15,7 +15,6 @@ import json
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyglass.functions.batches import in_chunks
 from tallyglass.functions.text import quoted
 from tallyglass.operators.insights import without_copies
 from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, spread
@@ -61,18 +61,15 @@ def _count_block(rows: DataFrame, items: pa.Table, slices: pa.ListArray) -> Data
     shared = rows.sparkSession.sparkContext.broadcast(matrix)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, held = shared.value, []
+        wanted = shared.value
         totals = np.zeros((2, len(wanted)), np.int64)
-        for batch in chain(batches, [None]):
-            held += [batch] if batch else []
-            if held and (batch is None or sum(map(len, held)) >= ROWS_PER_CHUNK):
-                chunk, held = pa.Table.from_batches(held), []
-                for outcome, own_totals in zip((False, True), totals):
-                    bitmaps = _bitmaps(chunk.filter(pc.equal(chunk["hit"], outcome)), items)
-                    step = WORDS_PER_STEP // (bitmaps.shape[1] + 1) + 1
-                    for first in range(0, len(wanted), step):
-                        common = reduce(np.bitwise_and, (bitmaps[column] for column in wanted[first : first + step].T))
-                        own_totals[first : first + step] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
+        for chunk in in_chunks(batches, ROWS_PER_CHUNK):
+            for outcome, own_totals in zip((False, True), totals):
+                bitmaps = _bitmaps(chunk.filter(pc.equal(chunk["hit"], outcome)), items)
+                step = WORDS_PER_STEP // (bitmaps.shape[1] + 1) + 1
+                for first in range(0, len(wanted), step):
+                    common = reduce(np.bitwise_and, (bitmaps[column] for column in wanted[first : first + step].T))
+                    own_totals[first : first + step] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
         seen = np.flatnonzero(totals.any(axis=0))
         for part in np.array_split(seen, len(seen) // ROWS_PER_CHUNK + 1):
             is_item = wanted[part] >= 0

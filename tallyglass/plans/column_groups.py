@@ -6,11 +6,12 @@ one shuffle by the anchor serves all of its candidates: each task counts whole g
 
 Rows with a very common anchor value are not shuffled. Counted where they lie, in chunks that cut groups apart,
 they can only show too many groups and too few violations. That rules out most candidates for certain, and
-Spark then groups those rows for the few that are left.
+Spark then groups those rows for the few that are left. In the same way, a first look at a part of all rows
+rules out the candidates that are far off, before anything is shuffled.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby
 from typing import NamedTuple
 
@@ -20,13 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.functions.batches import in_chunks
 from tallyglass.functions.text import exact_text
 
 # The session setting for the rows that a task counts at once, and its default.
 CHUNK_SETTING, CHUNK_ROWS = "spark.tallyglass.chunkRows", "100000"
 # The candidates of one job when Spark groups the rows, which bounds that job's shuffle.
 CANDIDATES_PER_SHUFFLE = 64
-# A first look at this share of the unshuffled rows rules out the candidates that are far off.
+# The share of the rows that the first look takes.
 FIRST_LOOK = 1 / 8
 
 _FIGURES = "candidate bigint, rows bigint, groups bigint, violations bigint"
@@ -55,9 +57,8 @@ class RankedTable(NamedTuple):
     names: list[str]
     filled: list[int]
     distinct: list[int]
-    # The hashes of each column's values that are too common for one task, and the rows that have them.
+    # The hashes of each column's values that are too common for one task.
     common: list[list[int]]
-    common_rows: list[int]
 
 
 def ranked_table(rows: DataFrame) -> RankedTable:
@@ -73,18 +74,13 @@ def ranked_table(rows: DataFrame) -> RankedTable:
         .groupBy("column", "value")
         .count()
         .groupBy("column")
-        .agg(
-            F.sum("count"),
-            F.count("*"),
-            F.collect_list(F.when(is_common, F.xxhash64("value"))),
-            F.sum(F.col("count") * is_common.cast("int")),
-        )
+        .agg(F.sum("count"), F.count("*"), F.collect_list(F.when(is_common, F.xxhash64("value"))))
         .collect()
     )
     counted.sort(key=lambda row: (-row[2], rows.columns[row.column]))
     names = [rows.columns[row.column] for row in counted]
     cells = rows.select(F.array(*map(texts.get, names)).alias("cells"))
-    return RankedTable(cells, size, names, *([row[place] for row in counted] for place in range(1, 5)))
+    return RankedTable(cells, size, names, *([row[place] for row in counted] for place in range(1, 4)))
 
 
 def _refine(groups: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,6 +117,26 @@ def _count_chunk(cells: pa.ChunkedArray, candidates: Sequence[tuple[int, Candida
     return pa.table(list(np.array(figures, np.int64).T), ["candidate", *Figures._fields])
 
 
+def _count_in_place(
+    batches: Iterator[pa.RecordBatch], waiting: dict[int, list[tuple[int, Candidate]]], chunk_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """The figures of each anchor's candidates, chunk by chunk, within the rows that list it among their ``anchors``."""
+    for chunk in in_chunks(batches, chunk_rows):
+        anchors, rows = pc.list_flatten(chunk["anchors"]).to_numpy(), pc.list_parent_indices(chunk["anchors"])
+        for anchor in np.intersect1d(anchors, list(waiting)).astype(int).tolist():
+            yield from _count_chunk(chunk["cells"].take(rows.filter(anchors == anchor)), waiting[anchor]).to_batches()
+
+
+def _anchors_where(table: RankedTable, anchors: Iterable[int], *, is_common: bool) -> Column:
+    """Those of the anchors in which a row has a common value, or those in which it has another."""
+
+    def fits(anchor: int) -> Column:
+        value = F.col("cells")[anchor]
+        return value.isNotNull() & (F.xxhash64(value).isin(table.common[anchor]) == is_common)
+
+    return F.array_compact(F.array(*[F.when(fits(anchor), anchor) for anchor in anchors]))
+
+
 def _totals(parts: DataFrame, count: int) -> np.ndarray:
     summed = parts.groupBy("candidate").agg(*[F.sum(name).alias(name) for name in Figures._fields]).toArrow()
     totals = np.zeros((len(Figures._fields), count), np.int64)
@@ -129,9 +145,9 @@ def _totals(parts: DataFrame, count: int) -> np.ndarray:
 
 
 def _grouped_by_spark(rows: DataFrame, candidates: Sequence[tuple[int, Candidate]]) -> DataFrame:
-    """The figures of numbered candidates, one row per group, within the rows that list their anchor as ``common``."""
+    """The figures of numbered candidates, one row per group, within the rows that have their anchor in ``anchors``."""
     entries = [
-        f"IF(array_contains(common, {own.determinant[0]}), named_struct('candidate', {number}, "
+        f"IF(array_contains(anchors, {own.determinant[0]}), named_struct('candidate', {number}, "
         f"'key', array({', '.join(f'cells[{column}]' for column in own.determinant)}), "
         f"'value', cells[{own.determinant[0] if own.dependent is None else own.dependent}]), NULL)"
         for number, own in candidates
@@ -164,43 +180,30 @@ def measure_candidates(
         numbered = [(number, candidates[number]) for number in np.flatnonzero(is_open).tolist()]
         return {anchor: list(own) for anchor, own in groupby(numbered, lambda entry: entry[1].determinant[0])}
 
-    def anchors_where(anchors: Sequence[int], is_common: bool) -> Column:
-        values = {anchor: F.col("cells")[anchor] for anchor in anchors}
-        fits = {
-            anchor: value.isNotNull() & (F.xxhash64(value).isin(table.common[anchor]) == is_common)
-            for anchor, value in values.items()
-        }
-        return F.array_compact(F.array(*[F.when(fits[anchor], anchor) for anchor in anchors]))
-
-    everything = by_anchor(np.ones(count, bool))
-    bucket = F.pmod(F.xxhash64(F.get("cells", "anchor")), F.lit(math.ceil(2 * table.size / chunk_rows)))
-    in_buckets = (
-        table.cells.withColumn("anchor", F.explode(anchors_where(list(everything), False)))
-        .withColumn("bucket", bucket)
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "anchor", "bucket")
-        .groupBy("anchor", "bucket")
-        .applyInArrow(lambda rows: _count_chunk(rows["cells"], everything[rows["anchor"][0].as_py()]), _FIGURES)
-    )
-    exact = _totals(in_buckets, count)
-    is_open = may_hold(Figures(*exact))
-
-    def count_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in chain(batches, [None]):
-            held += [batch] if batch else []
-            if held and (batch is None or sum(map(len, held)) >= chunk_rows):
-                chunk, held = pa.Table.from_batches(held), []
-                anchors, rows = pc.list_flatten(chunk["common"]).to_numpy(), pc.list_parent_indices(chunk["common"])
-                for anchor in np.intersect1d(anchors, list(waiting)).tolist():
-                    own_cells = chunk["cells"].take(rows.filter(anchors == anchor))
-                    yield from _count_chunk(own_cells, waiting[anchor]).to_batches()
-
-    has_rest = np.array([table.common_rows[own.determinant[0]] > 0 for own in candidates])
-    if anchors := list(by_anchor(is_open & has_rest)):
-        rest = table.cells.withColumn("common", anchors_where(anchors, True))
-        for part in (rest.sample(FIRST_LOOK, seed=0), rest):
-            waiting = by_anchor(is_open & has_rest)
-            is_open &= may_hold(Figures(*(exact + _totals(part.mapInArrow(count_in_place, _FIGURES), count))))
+    def counted_in_place(rows: DataFrame, is_open: np.ndarray) -> np.ndarray:
+        waiting = by_anchor(is_open)
+        return _totals(rows.mapInArrow(lambda batches: _count_in_place(batches, waiting, chunk_rows), _FIGURES), count)
+
+    is_open, exact = np.ones(count, bool), np.zeros((len(Figures._fields), count), np.int64)
+    glimpse = table.cells.sample(FIRST_LOOK, seed=0).withColumn("anchors", F.lit(list(by_anchor(is_open))))
+    is_open &= may_hold(Figures(*counted_in_place(glimpse, is_open)))
+
+    if shuffled := by_anchor(is_open):
+        bucket = F.pmod(F.xxhash64(F.get("cells", "anchor")), F.lit(math.ceil(2 * table.size / chunk_rows)))
+        in_buckets = (
+            table.cells.withColumn("anchor", F.explode(_anchors_where(table, shuffled, is_common=False)))
+            .withColumn("bucket", bucket)
+            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "anchor", "bucket")
+            .groupBy("anchor", "bucket")
+            .applyInArrow(lambda rows: _count_chunk(rows["cells"], shuffled[rows["anchor"][0].as_py()]), _FIGURES)
+        )
+        exact += _totals(in_buckets, count)
+        is_open &= may_hold(Figures(*exact))
+
+    has_rest = np.array([bool(table.common[own.determinant[0]]) for own in candidates])
+    if anchors := by_anchor(is_open & has_rest):
+        rest = table.cells.withColumn("anchors", _anchors_where(table, anchors, is_common=True))
+        is_open &= may_hold(Figures(*(exact + counted_in_place(rest, is_open & has_rest))))
         left = list(chain.from_iterable(by_anchor(is_open & has_rest).values()))
         for first in range(0, len(left), CANDIDATES_PER_SHUFFLE):
             exact += _totals(_grouped_by_spark(rest, left[first : first + CANDIDATES_PER_SHUFFLE]), count)
