@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.text import squeezed
 from tallyglass.operators.insights import without_copies
-from tallyglass.plans.skew import broadcast_if_few, hot_key_salts
+from tallyglass.plans.skew import broadcast_if_few, hot_key_salts, salted_join
 from tallyglass.sources.storage import ensure_checkpoint_dir, new_folder, write_version
 
 
@@ -248,18 +248,13 @@ def question_analysis(spark: SparkSession, data_dir: str, output: str | None = N
     summaries = results.groupBy("analysis_id").agg(
         F.count("*").alias("groups"), F.max(F.struct("value", "group")).alias("top")
     )
-    salt, every_salt = hot_key_salts(questions, ["analysis_id"])
-    outcomes = (
-        questions.withColumn("salt", salt)
-        .join(summaries.withColumn("salt", every_salt), ["analysis_id", "salt"], "left")
-        .select(
-            "request_id",
-            F.coalesce("problem", F.when(F.col("groups") > 0, "answered").otherwise("no_data")).alias("status"),
-            "analysis_id",
-            *ANALYSIS,
-            "groups",
-            F.col("top.group").alias("top_group"),
-            F.col("top.value").alias("top_value"),
-        )
+    outcomes = salted_join(questions, summaries, ["analysis_id"], "left").select(
+        "request_id",
+        F.coalesce("problem", F.when(F.col("groups") > 0, "answered").otherwise("no_data")).alias("status"),
+        "analysis_id",
+        *ANALYSIS,
+        "groups",
+        F.col("top.group").alias("top_group"),
+        F.col("top.value").alias("top_value"),
     )
     return write_version(outcomes, f"{output}/questions")

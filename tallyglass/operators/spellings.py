@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.text import squeezed
 from tallyglass.operators.merchants import scrape_outcome
 from tallyglass.plans.components import component_roots
-from tallyglass.plans.skew import hot_key_salts
+from tallyglass.plans.skew import hot_key_salts, salted_join
 from tallyglass.sources.storage import new_folder, write_version
 
 MOST_EDITS, LENGTH_PER_EDIT = 2, 5
@@ -73,9 +73,7 @@ def candidate_pairs(texts: DataFrame, pairs_per_text: int = PAIRS_PER_TEXT) -> D
             .agg(F.count_if(~F.col("probes")).alias("indexed"), F.count_if("probes").alias("probing"))
             .where((indexed > 0) & (probing > 1))
         )
-        salt, every_salt = hot_key_salts(entries, ["bucket"])
-        sized = entries.withColumn("salt", salt).join(sizes.withColumn("salt", every_salt), ["bucket", "salt"])
-        sized = write_version(sized, folder)
+        sized = write_version(salted_join(entries, sizes, ["bucket"]), folder)
         is_crowded = indexed.cast("double") * probing > pairs_per_text * (indexed + probing)
         is_split = is_crowded & (F.col("length") > F.col("edits")) & F.lit(splits < MOST_SPLITS)
         settled.append(sized.where(~is_split))
@@ -113,8 +111,7 @@ def name_classes(listings: DataFrame) -> DataFrame:
     roots = component_roots(similar_texts(spellings)).withColumnRenamed("node", "text")
     members = spellings.join(roots, "text", "left").withColumn("root", F.coalesce("root", "text"))
     members = write_version(members, folder)
-    salt, every_salt = hot_key_salts(spelled, ["text"])
-    listed = spelled.withColumn("salt", salt).join(members.withColumn("salt", every_salt), ["text", "salt"])
+    listed = salted_join(spelled, members, ["text"])
     standard = F.min(F.struct(-F.col("own_sites"), "text"))["text"]
     classes = (
         members.groupBy("root")

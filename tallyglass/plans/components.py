@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.plans.skew import hot_key_salts
+from tallyglass.plans.skew import salted_join
 from tallyglass.sources.storage import new_folder, write_version
 
 
 def _with_least_neighbour(arcs: DataFrame) -> DataFrame:
     """Add to each arc from ``node`` to ``other`` the ``least`` of that node and all its others, however many."""
-    salt, every_salt = hot_key_salts(arcs, ["node"])
-    least = arcs.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-    return arcs.withColumn("salt", salt).join(least.withColumn("salt", every_salt), ["node", "salt"])
+    return salted_join(arcs, arcs.groupBy("node").agg(F.least("node", F.min("other")).alias("least")), ["node"])
 
 
 def component_roots(links: DataFrame) -> DataFrame:

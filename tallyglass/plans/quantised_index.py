@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyglass.plans.neighbours import ROWS_PER_PRODUCT, TILE_ROWS, TILE_SETTING, as_matrix, seed_centres
-from tallyglass.plans.skew import broadcast_if_few, hot_key_salts
+from tallyglass.plans.skew import broadcast_if_few, salted_join
 from tallyglass.plans.vector_index import TRIAL_RECALL, trial_neighbours, with_direction
 from tallyglass.sources.storage import delta_folders, ensure_checkpoint_dir, find_paths, next_version
 
@@ -439,21 +439,14 @@ def search_index(queries: DataFrame, index: str, k: int, *, probes: int = 0, min
     }
     spark.createDataFrame(pa.Table.from_pylist([record])).write.mode("append").json(f"{index}/searches")
 
-    salt, every_salt = hot_key_salts(shortlists, ["item_id"])
-    vectors = entries.select(F.col("id").alias("item_id"), "embedding").withColumn("salt", every_salt)
-    vectors = vectors.join(broadcast_if_few(shortlists.select("item_id").distinct(), exact_pairs), "item_id", "semi")
+    shortlisted = broadcast_if_few(shortlists.select("item_id").distinct(), min(exact_pairs, n_items or 0))
+    vectors = entries.select(F.col("id").alias("item_id"), "embedding").join(shortlisted, "item_id", "left_semi")
     best = (
-        shortlists.withColumn("salt", salt)
-        .join(vectors, ["item_id", "salt"])
+        salted_join(shortlists, vectors, ["item_id"])
         .join(questions.toDF("query_id", "question"), "query_id")
         .select(F.col("query_id").alias("digest"), "item_id", _cosine("question", "embedding").alias("cosine"))
         .withColumn("place", F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("cosine"), "item_id")))
         .where((F.col("place") <= k) & (F.col("cosine") >= min_cosine))
     )
-    salt, every_salt = hot_key_salts(asking, ["digest"])
-    return (
-        asking.select(F.col("id").alias("query_id"), "digest")
-        .withColumn("salt", salt)
-        .join(best.withColumn("salt", every_salt), ["digest", "salt"])
-        .select("query_id", "place", "item_id", "cosine")
-    )
+    answered = salted_join(asking.select(F.col("id").alias("query_id"), "digest"), best, ["digest"])
+    return answered.select("query_id", "place", "item_id", "cosine")
