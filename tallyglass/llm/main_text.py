@@ -58,6 +58,10 @@ BOILERPLATE_WORDS = frozenset(
 )
 # Words that name boilerplate, but that an article may just as well be about.
 DOUBTFUL_WORDS = frozenset("discussion foot recommended related reply share sharing side social".split())
+# Words for the shape of an element, which say nothing about what it holds.
+LAYOUT_WORDS = frozenset(
+    "area bar block box button buttons container link links list panel section slot unit wall wrap wrapper".split()
+)
 ARTICLE_WORDS = frozenset("article entry hentry post story".split())
 CONTENT_WORDS = ARTICLE_WORDS | frozenset("body content main text".split())
 # A class such as "has-sidebar" or "tag-cookies" describes the page and not the element.
@@ -88,6 +92,7 @@ _COMPOUND_BOILERPLATE = re.compile(
     r"|(left|main|page|reader|right|site|sub|top|user)(comments?|footer|menu|nav|sidebar)$"
 )
 _COMMENTS_HEADING = re.compile(r"(?i)(\d+ (replies|responses)|(\d+ |reader )?comments?|leave a (comment|reply))[\W\d]*")
+_ADVERT_HEADING = re.compile(r"(?i)(ad|advert|advertisement|sponsored( content)?)\W*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -140,6 +145,7 @@ def _name_words(name: str) -> list[str]:
 
 def _name_doubt(words: list[str]) -> float:
     """The evidence in the words of one class name or id."""
+    words = [word for word in words if word not in LAYOUT_WORDS]
     weights = [
         EVIDENCE["doubtful name" if word in DOUBTFUL_WORDS else "boilerplate name"]
         for word in words
@@ -295,24 +301,24 @@ def _weigh_names(page: _Page) -> None:
         if not (element.doubt or element.id_doubt) or first == end:
             continue
         title, holder = page.blocks[first]
-        is_titled = bool(_heading_of(holder)) and not _COMMENTS_HEADING.fullmatch(title)
-        own_prose, has_paragraphs = prose[end] - prose[first], paragraphs[end] > paragraphs[first]
+        is_labelled = _COMMENTS_HEADING.fullmatch(title) or _ADVERT_HEADING.fullmatch(title)
+        is_titled, own_prose = _heading_of(holder) and not is_labelled, prose[end] - prose[first]
+        has_paragraphs = paragraphs[end] > paragraphs[first] and (own_prose or is_titled or element.tag == "section")
         # Comments and teasers each have a container of their own.
         is_flat = page.blocks[end - 1][1].container is element.container or element.tag == "section" and is_titled
         in_content = element.parent.in_article or element.parent.bonus > 0
+        leads = not clear_prose[first] and 2 * own_prose > prose[-1] and headlines[-1] == headlines[end]
         facts = {
             "many links": 3 * (links[end] - links[first]) > chars[end] - chars[first],
             "is an article": element.is_article,
             "holds the headline": headlines[end] > headlines[first] and own_prose > 0,
-            "holds the page's first and most prose": (
-                not clear_prose[first] and 2 * own_prose > prose[-1] and (own_prose > 1 or is_titled or element.bonus)
-            ),
+            "holds the page's first and most prose": leads and (own_prose > 1 or is_titled or element.bonus),
             "is prose in an article": in_content and has_paragraphs and is_flat,
             "is a titled section": element.tag == "section" and is_titled and has_paragraphs,
         }
         # An id that is made from the element's heading says what it is about, and nothing of its role.
-        is_anchor = is_titled and (element.tag in HEADINGS or _name_words(element.own_id) == _name_words(title))
-        doubt = max(element.doubt, 0 if is_anchor and (in_content or element.tag in HEADINGS) else element.id_doubt)
+        is_anchor = in_content and is_titled and has_paragraphs and _name_words(element.own_id) == _name_words(title)
+        doubt = max(element.doubt, 0 if is_anchor or element.tag in HEADINGS else element.id_doubt)
         if doubt + sum(EVIDENCE[fact] for fact, holds in facts.items() if holds) > 0:
             element.suspect = element.container = element
     for element in page.elements[1:]:
@@ -432,6 +438,8 @@ def article_text(html: str) -> str:
     lines, is_announced = [], False
     for place in places:
         text, holder = page.blocks[place]
+        if place > body[-1] and _heading_of(holder) and _name_doubt(_name_words(text)):
+            break
         if not is_link(place):
             is_announced = place >= body[-1] and bool(_heading_of(holder) or text.endswith(":"))
         if not is_link(place) or is_announced or body[0] <= place <= body[-1]:

@@ -29,9 +29,10 @@ def test_pages_are_read_back_from_their_packages(spark, data_dir):
     ])
 
 
-def test_random_copies_of_pages_equal_a_plain_grouping_by_payload(spark, tmp_path):
+def test_random_copies_of_pages_equal_a_plain_grouping_by_payload(spark, tmp_path, either_plan):
     chance = random.Random(0)
     bodies = [None, *(prose(no, 400)[: chance.choice([0, 998, 999, 1000, 1500])] + "é" * (no % 2) for no in range(30))]
+    bodies += ["hot " * 300] * 15
     rows = [(page_id, "u", chance.choice(bodies)) for page_id in chance.sample(range(-500, 500), 120)]
     expected = []
     for page_id, _, page in rows:
@@ -164,12 +165,17 @@ def test_a_package_that_cannot_be_range_read_is_named(spark, tmp_path):
      ["Title", ONE, TWO]),
     (f"<article><h1>Title</h1><p>{ONE}<h3>3 Comments</h3>{f'<p>{CHAT}' * 3}</article>", ["Title", ONE]),
     (f"<article><p>{ONE}<h2>Comments</h2><p>{TWO}<h2>Strings</h2><p>{THREE}", [ONE, "Comments", TWO, "Strings", THREE]),
+    (f"<div class=cookie-wall><h2>Privacy</h2><p>{CHAT}<p>{CHAT}<p>{CHAT}</div><article><h1>Title</h1><p>{ONE}"
+     "<div class=share-buttons><p>Share this article with your friends</p><a href=/>Mail</a></div>"
+     f"<div id=advertisement><h4>Advertisement</h4><p>{CHAT}</div><p>{TWO}<h3>Related articles</h3><ul><li>{LINKS}</ul>"
+     f"<section class=comments-section><h2>What readers say</h2>{f'<div><p>{CHAT}</div>' * 2}</section></article>",
+     ["Title", ONE, TWO]),
     ("just text", ["just text"]),
     (f"<nav>{LINKS}</nav><div class=cookieNotice>{CHAT}&#{'9' * 5000};</div><![broken", []),
     ("<div>" * 20_000 + f"<p>{ONE}" * 2_000, [ONE] * 2_000),
 ], ids=(
     "siblings comments table wrapper sections markup unnamed heading parts appended nested compound microdata "
-    "subjects inline sources states layout responses manual bare nothing huge"
+    "subjects inline sources states layout responses manual trimmings bare nothing huge"
 ).split())
 def test_the_article_is_kept_and_what_surrounds_it_is_not(page, lines):
     assert main_text.article_text(page) == "\n".join(lines)
