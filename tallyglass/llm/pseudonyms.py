@@ -101,7 +101,7 @@ SHAPES = {
         rf"(?:(?<![.%+-])[{_LETTERS}_.%+-]{{1,64}}|[一-龥]{{1,8}})"
         rf"@(?:[{_LETTERS}一-龥-]{{1,63}}\.){{1,9}}(?:[A-Za-z]{{2,24}}|[а-я]{{2,8}}|[一-龥]{{2}})"
     ),
-    "secret": rf"(?:{_SECRET_LEAD})[\w+/-](?:[\w+/!#$%&*-]|[.@]\w){{6,250}}[\w+/-]",
+    "secret": rf"(?:{_SECRET_LEAD})[\w+/-](?:[\w+/!#$%&*-]|[.@]\w){{6,250}}[\w+/-](?!\()",
     "iban": "|".join([*_IBANS, r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"]),
     "card": r"(?=2[2-7]|[3-6])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",
     "ssn": r"\d{3}-\d{2}-\d{4}|(?<!\d )\d{3} \d{2} \d{4}(?! \d)",
@@ -287,10 +287,10 @@ def _email(value: str, permute: Permutation) -> str:
 
 
 def _secret(value: str, permute: Permutation) -> str | None:
-    """The name or prefix stays. Without a digit, only what is assigned in quotes is taken for a secret."""
+    """The name or prefix stays. A secret mixes letters and digits, or is assigned in quotes."""
     lead = re.match(_SECRET_LEAD, value)[0]
     secret = value.removeprefix(lead)
-    if not _digits(secret) and not ("=" in lead and lead[-1] in "\"'"):
+    if not (_digits(secret) and any(map(str.isalpha, secret))) and not ("=" in lead and lead[-1] in "\"'"):
         return None
     return lead + _permuted_characters(secret, permute, "secret")
 

@@ -187,7 +187,7 @@ def test_pseudonyms_keep_format_validity_and_links_and_can_be_reversed(spark, od
     values = [(kind, value) for kind, spellings in same_values.items() for value in spellings] + others
     invalid = "4111111111111112 2023-02-29 256.1.1.1 1.2.3.4.5 666-12-3456 GB00WEST12345698765432 x4111111111111111"
     rows = [(no, f"{'7 ' * 17 * no}see {value}.") for no, (_, value) in enumerate(values, 100)]
-    untouched = [*odd_rows, (99, invalid)]
+    untouched = [*odd_rows, (99, invalid), (98, "token = get_token_v2(x); max_token = 12345678")]
 
     replaced = pseudonyms.pseudonymise(documents_of(spark, rows + untouched), "made-up key")
     found = tuples(replaced.select("doc_id", "text", "pii_counts"))
