@@ -51,6 +51,10 @@ ENTRIES = """
 """
 CATALOG = "update string, list_no bigint, change bigint"
 CENTRES = "level int, node bigint, children binary"
+MODEL = """
+    rows_when_built bigint, levels bigint, fan_out bigint, root array<array<double>>,
+    codebooks array<array<array<double>>>, beam bigint, probes bigint
+"""
 
 
 class _Index(NamedTuple):
@@ -70,7 +74,7 @@ def _open(spark: SparkSession, index: str) -> _Index | None:
     if not markers:
         return None
     folder = markers[-1].removesuffix("/model/_SUCCESS")
-    model = spark.read.parquet(f"{folder}/model").first().asDict()
+    model = spark.read.schema(MODEL).parquet(f"{folder}/model").first().asDict()
     return _Index(folder, **model | {name: np.array(model[name], np.float32) for name in ("root", "codebooks")})
 
 
@@ -138,14 +142,14 @@ def _descend(rows: DataFrame, index: _Index, *, residuals: bool = False) -> Data
 
     def step_down(points: DataFrame, width: int, with_residuals: bool) -> DataFrame:
         def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            centres = root
+            centres, at_once = root, max(1, 8 * ROWS_PER_PRODUCT // max(width, 8))
             for batch in batches:
                 heads = np.flatnonzero(batch["children"].is_valid()).tolist()
                 for head, end in zip([-1, *heads], [*heads, len(batch)]):
                     if head >= 0:
                         centres = np.frombuffer(batch["children"][head].as_py(), np.float32).reshape(-1, root.shape[1])
-                    for first in range(head + 1, end, ROWS_PER_PRODUCT):
-                        some = batch[first : min(first + ROWS_PER_PRODUCT, end)]
+                    for first in range(head + 1, end, at_once):
+                        some = batch[first : min(first + at_once, end)]
                         yield _to_children(some, centres, fan_out, width, with_residuals)
 
         return points.mapInArrow(step, schema)
@@ -267,12 +271,12 @@ def _live_entries(catalog: DataFrame, index: _Index) -> DataFrame:
 
 def _calibrated(rows: DataFrame, index: _Index) -> _Index:
     """Find how far a search must look to meet nearly all true neighbours of some of the index's own vectors."""
-    trials, neighbours = trial_neighbours(rows)
+    trials, neighbours = trial_neighbours(rows, index.rows_when_built)
     if neighbours is None:
         return index
     lists = index.fan_out**index.levels
     homes = _descend(neighbours.withColumnRenamed("trial", "id"), index).select("id", "node")
-    width = 32
+    width = 8
     while True:
         index = index._replace(beam=min(width, lists), probes=min(width, lists))
         probed = _descend(trials, index).select("id", "node", _turn().alias("turn"))
@@ -350,14 +354,18 @@ def _shortlists(visits: DataFrame, codes: DataFrame, codebooks: np.ndarray, leng
         numbers = np.frombuffer(b"".join(held["code"].to_pylist()), np.uint8).reshape(len(held), -1)
         queries = _units(asked["embedding"])
         residuals = codebooks[np.arange(len(codebooks)), numbers].reshape(len(held), -1)[:, : queries.shape[1]]
-        # This ranks by the distance between a query and what a code stands for.
-        estimates = queries @ residuals.T + asked["product"].to_numpy()[:, None] - held["half_square"].to_numpy()
-        best = np.argpartition(-estimates, min(length, len(held)) - 1, axis=1)[:, :length]
-        return pa.table({
-            "query_id": np.repeat(asked["id"].to_numpy(), best.shape[1]),
-            "item_id": held["id"].to_numpy()[best.ravel()],
-            "estimate": np.take_along_axis(estimates, best, 1).ravel(),
-        })
+        found, kept = [], min(length, len(held))
+        for first in range(0, len(asked), ROWS_PER_PRODUCT):
+            some = slice(first, first + ROWS_PER_PRODUCT)
+            # This ranks by the distance between a query and what a code stands for.
+            estimates = queries[some] @ residuals.T - held["half_square"].to_numpy()
+            best = np.argpartition(estimates, -kept, axis=1)[:, -kept:]
+            found.append(pa.table({
+                "query_id": np.repeat(asked["id"].to_numpy()[some], kept),
+                "item_id": held["id"].to_numpy()[best.ravel()],
+                "estimate": (np.take_along_axis(estimates, best, 1) + asked["product"].to_numpy()[some, None]).ravel(),
+            }))
+        return pa.concat_tables(found)
 
     tile = ["list_no", "query_part", "item_part"]
     best_first = Window.partitionBy("query_id").orderBy(F.desc("estimate"), "item_id")

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +33,7 @@ TRIALS, TRIAL_NEIGHBOURS, TRIAL_RECALL = 500, 5, 0.96
 
 CENTRES = "list_no int, centre array<double>"
 MEMBERS = "id bigint, embedding array<float>, list_no int"
-SIZES = "list_no int, rows bigint, probes int"
+SIZES = "list_no int, rows bigint, probes int, measured_on bigint"
 
 
 def has_direction() -> Column:
@@ -108,13 +108,15 @@ def _in_lists(rows: DataFrame, centres: np.ndarray) -> DataFrame:
     return rows.mapInArrow(assign, T.StructType([*rows.schema, *added]))
 
 
-def trial_neighbours(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """A fixed number of the rows, and the ``embedding`` of the true nearest others of each such ``trial``.
+def trial_neighbours(rows: DataFrame, total: int) -> tuple[DataFrame, DataFrame | None]:
+    """A fixed number of the ``total`` rows, and the ``embedding`` of the nearest others of each such ``trial``.
 
     Copies of a trial's own vector are no neighbours, since any search finds them. None if there are no others.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    trials = rows.select("id", "embedding").orderBy(F.xxhash64("id")).limit(TRIALS).toArrow()
+    # Thinning by hash first keeps every task from sending its own full set of candidates.
+    thinned = rows.where(F.pmod(F.xxhash64("id"), F.lit(max(total, 1))) < 2 * TRIALS)
+    trials = thinned.select("id", "embedding").orderBy(F.xxhash64("id")).limit(TRIALS).toArrow()
     if not len(trials):
         return rows, None
     sample, trial_ids = as_matrix(trials["embedding"].combine_chunks(), unit_length=True), trials["id"].to_numpy()
@@ -141,18 +143,28 @@ def trial_neighbours(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return spark.createDataFrame(trials), spark.createDataFrame(neighbours) if len(neighbours) else None
 
 
-def _measure(spark: SparkSession, index: str, centres: np.ndarray) -> None:
-    """Store the sizes of the lists, and how many must be probed to meet nearly all of the trials' neighbours."""
+def _probes_needed(members: DataFrame, total: int, centres: np.ndarray) -> int:
+    """How many lists must be probed to meet nearly all of the trials' neighbours."""
+    trials, neighbours = trial_neighbours(members, total)
+    if neighbours is None:
+        return 1
+    pairs = neighbours.join(trials.toDF("trial", "asked"), "trial").toArrow()
+    asked, found = (as_matrix(pairs[name].combine_chunks()) @ centres.T for name in ("asked", "embedding"))
+    turns = (asked >= np.take_along_axis(asked, found.argmax(axis=1)[:, None], 1)).sum(axis=1)
+    return int(np.quantile(turns, TRIAL_RECALL, method="higher")) + 1
+
+
+def _read_sizes(spark: SparkSession, index: str) -> list[Row]:
+    return spark.read.schema(SIZES).parquet(latest_version(spark, f"{index}/sizes")).collect()
+
+
+def _record_sizes(spark: SparkSession, index: str, centres: np.ndarray, probes: int = 1, measured_on: int = 0) -> None:
+    """Store the sizes of the lists and the number to probe, which is measured anew whenever the index has doubled."""
     members = spark.read.schema(MEMBERS).parquet(f"{index}/lists")
-    trials, neighbours = trial_neighbours(members)
-    probes = 1
-    if neighbours is not None:
-        pairs = neighbours.join(trials.toDF("trial", "asked"), "trial").toArrow().combine_chunks()
-        asked, found = (as_matrix(pairs[name].chunk(0)) @ centres.T for name in ("asked", "embedding"))
-        turns = (asked >= np.take_along_axis(asked, found.argmax(axis=1)[:, None], 1)).sum(axis=1)
-        probes += int(np.quantile(turns, TRIAL_RECALL, method="higher"))
+    if (total := members.count()) >= 2 * measured_on:
+        probes, measured_on = _probes_needed(members, total, centres), total
     sizes = members.groupBy("list_no").agg(F.count("*").alias("rows"))
-    write_version(sizes.withColumn("probes", F.lit(probes)), f"{index}/sizes")
+    write_version(sizes.selectExpr("*", f"{probes} AS probes", f"{measured_on}L AS measured_on"), f"{index}/sizes")
 
 
 def build_index(rows: DataFrame, index: str, lists: int) -> None:
@@ -161,7 +173,7 @@ def build_index(rows: DataFrame, index: str, lists: int) -> None:
     centres = _fit_centres(directed.select("embedding"), lists)
     assigned = _in_lists(directed, centres).hint("rebalance", "list_no")
     assigned.write.mode("overwrite").partitionBy("list_no").parquet(f"{index}/lists")
-    _measure(rows.sparkSession, index, centres)
+    _record_sizes(rows.sparkSession, index, centres)
     centre_rows = pa.table({
         "list_no": np.arange(len(centres), dtype=np.int32),
         "centre": pa.array(centres.tolist(), pa.list_(pa.float64())),
@@ -180,7 +192,8 @@ def extend_index(rows: DataFrame, index: str, lists: int) -> None:
     indexed = spark.read.schema(MEMBERS).parquet(f"{index}/lists").where(F.col("id") >= first_id)
     added = _in_lists(with_direction(rows).join(indexed, "id", "left_anti"), centres)
     added.hint("rebalance", "list_no").write.mode("append").partitionBy("list_no").parquet(f"{index}/lists")
-    _measure(spark, index, centres)
+    earlier = _read_sizes(spark, index)[0]
+    _record_sizes(spark, index, centres, earlier.probes, earlier.measured_on)
 
 
 def search_index(
@@ -189,12 +202,12 @@ def search_index(
     """Each query's best rows in its ``probed`` lists: ``query_id``, ``place``, ``item_id``, ``list_no``, ``cosine``.
 
     A query probes the lists of its ``probes`` most similar centres, and within them the search is exact.
-    Without ``probes``, as many are taken as gave a recall of well over 90% at the last load. No other list is read.
+    Without ``probes``, as many are taken as gave well over 90% recall when last measured. No other list is read.
     """
     spark = queries.sparkSession
     ensure_checkpoint_dir(spark)
     centres = _read_centres(spark, index)
-    sizes = spark.read.schema(SIZES).parquet(latest_version(spark, f"{index}/sizes")).collect()
+    sizes = _read_sizes(spark, index)
     queries = with_direction(queries).select("id", "embedding").where(F.lit(len(centres) > 0))
     probes = min(probes or max((size.probes for size in sizes), default=0), len(centres))
 
