@@ -153,7 +153,7 @@ def refresh_analysis(
 
     covered = listed.where(F.col("load").isin(current))
     unread = present.join(covered, "path", "left_anti").select("path", "stamp").toArrow()
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in unread["path"].to_pylist()]
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in unread["path"].to_pylist()]
     rows, rows_read = reader.parquet(*paths) if paths else spark.createDataFrame([], schema), 0
     partial = analysis.partial(rows)
     if paths:

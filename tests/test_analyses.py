@@ -71,7 +71,7 @@ def test_a_refresh_reads_only_new_files_and_counts_none_twice(spark, tmp_path):
     write_rows(dataset / "day=1" / "1.parquet", COUNTS, [("x", 1), (None, None), ("x", 1)])
     write_rows(dataset / "day=1" / "2.parquet", COUNTS, [("y", 9)])
     assert [rows_read(), rows_read()] == [4, 0]
-    write_rows(dataset / "day=2" / "3.parquet", COUNTS, [("x", 5), ("z", 0)])
+    write_rows(dataset / "day=2" / "08%3A00 [3].parquet", COUNTS, [("x", 5), ("z", 0)])
     assert rows_read() == 2
 
     # As if that refresh had been stopped before it listed its files.
