@@ -27,7 +27,7 @@ from tallyglass.functions.text import quoted
 from tallyglass.operators.insights import without_copies
 from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, spread
 from tallyglass.sources.schemas import DIMENSIONS
-from tallyglass.sources.storage import ensure_checkpoint_dir
+from tallyglass.sources.storage import ensure_checkpoint_dir, new_folder, write_version
 
 # Scores are compared to this many decimals.
 SCORE_DECIMALS = 9
@@ -124,7 +124,8 @@ def strongest_interactions(
     spark, dimensions = rows.sparkSession, sorted(dimensions)
     ensure_checkpoint_dir(spark)
     values = [F.col(quoted(name)).cast("string").alias(f"value_{number}") for number, name in enumerate(dimensions)]
-    rows = spread(rows.select(*values, F.col(quoted(outcome)).alias("hit")).dropna(subset="hit")).checkpoint()
+    rows = spread(rows.select(*values, F.col(quoted(outcome)).alias("hit")).dropna(subset="hit"))
+    rows = write_version(rows, new_folder(spark, "interactions"))
 
     # Items are numbered in the order in which tied slices are listed.
     items = (
