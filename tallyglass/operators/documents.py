@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tallyglass.functions.embedding import WORD, distinct_words, with_hashed_embedding, word_weight
 from tallyglass.functions.text import WHITE_SPACE
 from tallyglass.operators.profiles import DATASET_IDS, profile_documents
-from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, hot_key_salts
+from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, hot_key_salts, salted_join
 from tallyglass.sources.storage import (
     current_folders,
     delta_folders,
@@ -67,8 +67,7 @@ def _with_words(rows: DataFrame, words: DataFrame) -> DataFrame:
     wanted = words.select("word").distinct()
     if wanted.count() <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, BROADCAST_ROWS)):
         return rows.join(F.broadcast(wanted), "word", "left_semi")
-    salt, every_salt = hot_key_salts(rows, ["word"])
-    return rows.withColumn("salt", salt).join(wanted.withColumn("salt", every_salt), ["word", "salt"], "left_semi")
+    return salted_join(rows, wanted, ["word"], "left_semi")
 
 
 def _vocabulary(postings: DataFrame) -> DataFrame:
@@ -284,13 +283,16 @@ def document_search_feedback(
         best.write.parquet(f"{index}/best_{refinement}")
         best = spark.read.schema(best.schema).parquet(f"{index}/best_{refinement}")
         salt, every_salt = hot_key_salts(best, ["doc_id"])
-        added = (
+        others = (
             best.withColumn("salt", salt)
             .join(postings.withColumn("salt", every_salt), ["doc_id", "salt"])
             .groupBy("item_id", "word")
             .agg(F.sum("share").alias("share"))
             .join(words, ["item_id", "word"], "left_anti")
-            .join(vocabulary.where(F.col("idf") > 0), "word")
+            .checkpoint()
+        )
+        added = (
+            salted_join(others, vocabulary.where(F.col("idf") > 0), ["word"])
             .withColumn("place", F.row_number().over(Window.partitionBy("item_id").orderBy(weight.desc(), "word")))
             .where(F.col("place") <= new_words)
             .select("item_id", "word", (F.col("place") + refinement * new_words).alias("added_as"))
