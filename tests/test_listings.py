@@ -16,12 +16,13 @@ BANNERS = [
     "<p>Get <b>$10</b> off your first order</p>",
     "<div><h2>Welcome</h2><p>$10</p><p>off your first order</p></div>",
     "<p>Free shipping on orders over <strong>$50</strong></p>",
+    "<p>Spend <b>$75</b> and receive a gift</p><div><h2>Welcome</h2><div>$5</div><div>OFF</div></div>",
     "<header><a>Cart</a> <span>$0.00</span></header>",
 ]
 CARDS = {
     "<h3>Wool hat</h3><p>Warm and soft.</p><p>$19.99</p>": [HAT],
     "<div><h3>Wool hat</h3><div><p>Warm and soft.</p><span>$19.99</span> <a>Add to cart</a></div></div>": [HAT],
-    "<h3>Wool hat</h3><p>$19.99 Add to cart</p>": [HAT],
+    "<h1>Shop</h1><h3>Wool hat</h3><p>$19.99 Add to cart</p>": [HAT],
     "<h3>Wool hat</h3><del>$30</del> <ins>$19.99</ins>": [HAT],
     "<h3>Wool hat</h3><span>$30</span> <span>$19.99</span><p><span>You save</span> <span>$10.01</span>": [HAT],
     "<h3><b>Wool</b> hat</h3><span><span>$</span><span>19</span><sup>99</sup></span>": [HAT],
@@ -42,6 +43,9 @@ CARDS = {
     "<div><h3>Wool hat</h3><p>$19.99</div><div><h3>Scarf</h3><p>Sold out</div><div><h3>Cap</h3><p>$9</div>": [HAT, CAP],
     "<div><h3>Wool hat</h3><div><s>$30</s><p>$19.99</p></div></div><div><h3>Cap</h3><div>$9</div></div>": [HAT, CAP],
     "<div><h3>Wool hat</h3><p>$19.99</p><div>or 4 payments of <b>$5.00</b></div></div>" * 2: [HAT, HAT],
+    "<ul><li><span>Wool hat</span> <span>$19.99</span> <span>soft and warm</span></ul>": [HAT],
+    "<h3>Certified to</h3><p>ISO 9001</p><h3>Port</h3><p>USB 3.0</p><h3>Cap</h3><p>KES 900": [("Cap", "KES", "900")],
+    "<table><thead><tr><th>Item<th>Cost<tbody><tr><th>Wool hat<td>$19.99<tr><th>Cap<td>$9</table>": [HAT, CAP],
     "<dl><dt>Wool hat<dd>$19.99<dt>Cap<dd>$9</dl>": [HAT, CAP],
     "<table><tr><th>No.<th>Item<th>Cost<tr><td>A-17<td>Wool hat<td>$19.99<tr><td>B-2<td>Cap<td>$9</table>": [HAT, CAP],
     "<ul><li>Wool hat – $19.99<li>Cap: $9 (was $12)</ul>": [HAT, CAP],
