@@ -35,7 +35,7 @@ from tallyglass.llm.arrays import (
     sliced_by_bytes,
     window_hashes,
 )
-from tallyglass.plans.skew import spread
+from tallyglass.plans.skew import HOT_KEY_ROWS, HOT_KEY_SETTING, spread
 from tallyglass.sources.storage import ensure_checkpoint_dir
 
 REPEAT_BYTES, HEAD_BYTES = 400, 200
@@ -46,6 +46,8 @@ PASSAGE_WORDS = 50
 _ANCHOR_CHOICES = 128
 _SCAN_BYTES = 32 << 10
 _TEXT_SLICE_BYTES = 2 << 20
+# A stretch has the rest of its last window besides its windows' first bytes; so much of that falls to each mark.
+_MARK_BYTES = 12
 # The stretches with one anchor that go to one shard.
 _COPIES_PER_SHARD = 32
 # A row is known by its id and a hash of id and text, so that null and repeated ids do no harm.
@@ -148,8 +150,11 @@ def _anchor_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[
         yield rows[runs], first, np.add.reduceat(counts, runs), anchors[runs], np.diff(runs, append=len(rows))
 
 
-def _mark_windows(texts: DataFrame, length: int) -> DataFrame:
-    """For each row that has them, its ``marks``: the runs of windows whose anchor occurs ``total`` > 1 times."""
+def _mark_windows(texts: DataFrame, length: int) -> tuple[DataFrame, int]:
+    """Each row's ``marks``, the runs of windows whose anchor occurs ``total`` > 1 times, and about their bytes in all.
+
+    Anchors are found twice, since storing them would take over half as much room as the texts.
+    """
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_by_bytes(batches, "data", _TEXT_SLICE_BYTES):
@@ -161,11 +166,30 @@ def _mark_windows(texts: DataFrame, length: int) -> DataFrame:
     anchors = texts.select(*_ROW, "data").mapInArrow(
         find_anchors,
         "id_key bigint, text_key bigint, first bigint, n_windows bigint, anchor bigint, occurrences bigint",
-    ).checkpoint()
-    # With both sides stored, adaptive execution can split the join of a very common anchor.
-    repeated = anchors.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where(F.col("total") > 1).checkpoint()
+    )
+    repeated = (
+        anchors.groupBy("anchor")
+        .agg(F.sum("occurrences").alias("total"), F.sum(F.col("n_windows") + _MARK_BYTES).alias("weight"))
+        .where(F.col("total") > 1)
+        .checkpoint()
+    )
+    n_marks, weight = repeated.agg(F.zeroifnull(F.sum("total")), F.zeroifnull(F.sum("weight"))).first()
+
+    # An anchor with more than one task's share of the marks is dealt over all tasks, so there are fewer than those.
+    settings = texts.sparkSession.conf
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    is_crowded = F.col("total") > max(n_marks / tasks, int(settings.get(HOT_KEY_SETTING, HOT_KEY_ROWS)))
+    crowded = [row.anchor for row in repeated.where(is_crowded).collect()]
+    salts = F.when(F.col("anchor").isin(crowded), tasks).otherwise(1)
+    totals = repeated.select("anchor", "total", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
     marks = F.sort_array(F.collect_set(F.struct("first", "n_windows", "anchor", "occurrences", "total")))
-    return anchors.join(repeated.hint("shuffle_hash"), "anchor").groupBy(*_ROW).agg(marks.alias("marks")).checkpoint()
+    marked = (
+        anchors.withColumn("salt", F.pmod(F.hash("text_key", "first"), salts))
+        .join(totals.hint("shuffle_hash"), ["anchor", "salt"])
+        .groupBy(*_ROW)
+        .agg(marks.alias("marks"))
+    )
+    return marked, weight
 
 
 def _cut_stretches(batch: pa.RecordBatch, length: int, shards: int) -> pa.RecordBatch:
@@ -202,7 +226,10 @@ def _spans(pieces: pa.Table, bounds: np.ndarray, windows: np.ndarray, is_first:
 
 
 def _covering_spans(pieces: pa.Table, bounds: np.ndarray, is_repeated: np.ndarray, length: int) -> pa.Table:
+    """The spans of the marked windows, but for those of pieces that are known to have ``matched`` that far."""
     windows = np.flatnonzero(is_repeated)
+    if "matched" in pieces.column_names:
+        windows = windows[pieces["matched"].to_numpy()[np.searchsorted(bounds, windows, side="right") - 1] < length]
     return _spans(pieces, bounds, windows, run_starts(windows - np.arange(len(windows))), length)
 
 
@@ -213,11 +240,46 @@ def _has_twin(size: int, windows: np.ndarray, is_first: np.ndarray) -> np.ndarra
     return mask
 
 
+def _span_lists(spans: pa.Table, bounds: np.ndarray) -> pa.ListArray:
+    listed = pa.StructArray.from_arrays([column.combine_chunks() for column in spans.columns], spans.column_names)
+    return pa.ListArray.from_arrays(np.asarray(bounds, np.int32), listed)
+
+
+def _sorted_runs(
+    stretches: pa.Table, windows: np.ndarray, merge: np.ndarray, matched: np.ndarray, length: int
+) -> pa.Table:
+    """One row for each merge, from some windows of a shard's stretches in suffix order and the merge of each.
+
+    A run has the ``spans`` of documents that its ``data`` comes from, and the places of its ``windows`` in that data.
+    ``matched`` says for every place how far its window has an equal in the shard, which need not be reported again.
+    """
+    text, bounds = flat_bytes(stretches["data"].combine_chunks())
+    by_place = np.argsort(merge << 32 | windows)
+    merge, places = merge[by_place], windows[by_place]
+    opens_piece = run_starts(merge, places - np.arange(len(places)))
+    pieces = _spans(stretches, bounds, places, opens_piece, length).drop_columns("matched")
+    pieces = pieces.append_column("matched", [np.minimum.reduceat(matched[places], np.flatnonzero(opens_piece))])
+    sizes = pc.subtract(pieces["end"], pieces["start"]).to_numpy()
+    content = text.tobytes()
+    data = b"".join([content[at : at + size] for at, size in zip(places[opens_piece].tolist(), sizes.tolist())])
+
+    run_bounds = np.append(np.flatnonzero(run_starts(merge)), len(merge))
+    piece_bounds = bounds_of(opens_piece)[run_bounds]
+    data_bounds = bounds_of(sizes)[piece_bounds]
+    in_run = expand_ranges(bounds_of(sizes)[:-1], sizes - length + 1) - np.repeat(data_bounds[:-1], np.diff(run_bounds))
+    return pa.table({
+        "merge": merge[run_bounds[:-1]].astype(np.int32),
+        "spans": _span_lists(pieces, piece_bounds),
+        "data": binary_column(np.frombuffer(data, np.uint8), data_bounds),
+        "windows": binary_column(in_run[np.argsort(merge << 32 | by_place)].astype(np.int32), run_bounds),
+    })
+
+
 def _search_shard(shard: pa.Table, length: int, head: int, merges: int, hot_anchor: int) -> pa.Table:
-    """Find a shard's own repeats, and cut its suffix array into one sorted run for each merge.
+    """Find a shard's own repeats, and cut its suffix array into sorted runs for the merges.
 
-    A run has the ``spans`` of documents that its ``data`` comes from, and the places of its ``windows`` in
-    that data. The shard's own repeats are the spans of a further row without data, which its merge passes on.
+    Merges with negative numbers get only heads. The shard's own repeats are the spans of a further row
+    without data, which its merge passes on.
     """
     copies = shard["data"].combine_chunks().dictionary_encode()
     copy_of = copies.indices.to_numpy()
@@ -233,12 +295,12 @@ def _search_shard(shard: pa.Table, length: int, head: int, merges: int, hot_anch
     prefixes, is_window = common_prefixes(text, suffixes, length), mark_of[suffixes] >= 0
     windows = suffixes[is_window]
     is_first, opens_head = (run_starts(np.cumsum(prefixes < n, dtype=np.int32)[is_window]) for n in (length, head))
-    is_repeated = _has_twin(len(text), windows, is_first)
+    is_repeated, shares_head = (_has_twin(len(text), windows, opens) for opens in (is_first, opens_head))
     copied = shard.filter(n_copies[copy_of] > 1)
     ends = pc.add(copied["start"], pc.binary_length(copied["data"]))
     repeats = [
         _covering_spans(stretches, bounds, is_repeated, length),
-        _covering_spans(stretches, bounds, _has_twin(len(text), windows, opens_head) & ~is_repeated, head),
+        _covering_spans(stretches, bounds, shares_head & ~is_repeated, head),
         pa.table([*copied.select([*_ROW, "start"]).columns, ends, np.full(len(ends), length)], _SPAN_NAMES),
     ]
 
@@ -248,46 +310,33 @@ def _search_shard(shard: pa.Table, length: int, head: int, merges: int, hot_anch
     for own_anchor, occurrences in zip(all_anchors, all_occurrences):
         seen_here[own_anchor] += occurrences
     is_elsewhere = total > np.array([seen_here[own_anchor] for own_anchor in anchor.tolist()])
-    leaving = np.flatnonzero(is_first & is_elsewhere[mark_of[windows]])
+    leaves = is_first & is_elsewhere[mark_of[windows]]
+    leaving = windows[leaves]
 
     # The windows of one anchor meet in one merge and travel as one piece of text. Those of a hot anchor
-    # would be too many there: each goes where its own hash says, and one of each head also where the head's does.
-    route, is_hot = anchor[mark_of[windows[leaving]]], total[mark_of[windows[leaving]]] > hot_anchor
+    # would be too many there, so each window and each head goes where its own hash says.
+    route, is_hot = anchor[mark_of[leaving]], total[mark_of[leaving]] > hot_anchor
+    matched, runs = np.where(is_repeated, length, head * shares_head), []
     if is_hot.any():
-        route[is_hot] = window_hashes(text, length).view(np.int64)[windows[leaving[is_hot]]]
-        envoys = leaving[is_hot & opens_head[leaving]]
+        heads = leaving[is_hot & opens_head[leaves]]
+        head_route = window_hashes(text, head).view(np.int64)[heads]
+        runs.append(_sorted_runs(stretches, heads, -1 - head_route % merges, matched, head))
+        route[is_hot] = window_hashes(text, length).view(np.int64)[leaving[is_hot]]
         # The last windows of a stretch run into text that occurs once, unless the stretch was cut for its size.
         first, n_heads = stretches["start"].to_numpy(), np.diff(bounds) - length + 1
         reach = bounds[:-1] + n_heads - (length - head) * (first // _SCAN_BYTES == (first + n_heads) // _SCAN_BYTES)
-        may_repeat = ~is_hot | (windows[leaving] < reach[np.searchsorted(bounds, windows[leaving], side="right") - 1])
-        route = np.append(route[may_repeat], window_hashes(text, head).view(np.int64)[windows[envoys]])
-        leaving = np.append(leaving[may_repeat], envoys)
-    _, by_place = np.unique(route % merges << 32 | windows[leaving], return_index=True)
-    merge, places = route[by_place] % merges, windows[leaving[by_place]]
-    opens_piece = run_starts(merge, places - np.arange(len(places)))
-    pieces = _spans(stretches, bounds, places, opens_piece, length)
-    sizes = pc.subtract(pieces["end"], pieces["start"]).to_numpy()
-    content = text.tobytes()
-    data = b"".join([content[at : at + size] for at, size in zip(places[opens_piece].tolist(), sizes.tolist())])
+        may_repeat = ~is_hot | (leaving < reach[np.searchsorted(bounds, leaving, side="right") - 1])
+        leaving, route = leaving[may_repeat], route[may_repeat]
+    runs.append(_sorted_runs(stretches, leaving, route % merges, matched, length))
 
-    run_bounds = np.append(np.flatnonzero(run_starts(merge)), len(merge))
-    piece_bounds = bounds_of(opens_piece)[run_bounds]
-    data_bounds = bounds_of(sizes)[piece_bounds]
-    in_run = expand_ranges(bounds_of(sizes)[:-1], sizes - length + 1) - np.repeat(data_bounds[:-1], np.diff(run_bounds))
-    in_suffix_order = in_run[np.argsort(merge << 32 | leaving[by_place])].astype(np.int32)
-
-    spans = pa.concat_tables([pieces, *repeats])
-    listed = pa.StructArray.from_arrays([column.combine_chunks() for column in spans.columns], spans.column_names)
-    return pa.table({
-        "merge": np.append(merge[run_bounds[:-1]], shard["shard"][0].as_py() % merges).astype(np.int32),
-        "spans": pa.ListArray.from_arrays(np.append(piece_bounds, len(spans)).astype(np.int32), listed),
-        "data": binary_column(np.frombuffer(data, np.uint8), np.append(data_bounds, len(data))),
-        "windows": binary_column(in_suffix_order, np.append(run_bounds, len(merge))),
-    })
+    spans = pa.concat_tables(repeats)
+    own = [[shard["shard"][0].as_py() % merges], _span_lists(spans, [0, len(spans)]), [b""], [b""]]
+    return pa.concat_tables([*runs, pa.table(own, schema=runs[-1].schema)])
 
 
 def _merge_runs(runs: pa.Table, length: int, head: int) -> pa.Table:
     """Merge sorted runs two at a time by binary search, and return the spans of equal windows and heads."""
+    length = head if runs["merge"][0].as_py() < 0 else length
     has_data = pc.greater(pc.binary_length(runs["data"]), 0)
     pieces, passed_on = (
         pa.table(runs["spans"].filter(chosen).combine_chunks().flatten().flatten(), _SPAN_NAMES)
@@ -382,11 +431,7 @@ def remove_repeated_spans(
         F.xxhash64("doc_id", "text").alias("text_key"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"),
     )
-    marked = _mark_windows(texts, head)
-
-    # An isolated mark brings most of a window's bytes with it, however few windows it has.
-    weight = F.aggregate("marks.n_windows", F.lit(length).cast("bigint"), lambda total, count: total + count)
-    total_windows = marked.agg(F.zeroifnull(F.sum(weight))).first()[0]
+    marked, total_windows = _mark_windows(texts, head)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = max(min(tasks, spark.sparkContext.defaultParallelism), total_windows // shard_windows + 1)
 

@@ -9,6 +9,7 @@ import pytest
 
 from tallyglass.llm import contamination, near_duplicates, repeated_spans
 from tallyglass.llm.arrays import BATCH_SETTING
+from tallyglass.plans.skew import HOT_KEY_SETTING
 from tests.llm import brute_force
 from tests.llm.conftest import documents_of, prose
 from tests.support import assert_rows, data_folder, plan_of, read_rows, settings, table
@@ -52,7 +53,7 @@ def test_components_of_families_chains_threshold_cases_and_odd_rows(spark, odd_r
     assert_rows(found, brute_force.components(rows, width, percent))
 
 
-def test_the_join_loses_no_link_between_different_texts(spark, odd_rows):
+def test_the_join_loses_no_link_between_different_texts(spark, odd_rows, either_plan):
     rows = odd_rows + families(100, 20) + [(6000 + size, prose(51, size + 4)) for size in (12, 9, 6)]
     members, links = near_duplicates.jaccard_join(documents_of(spark, rows), group_sets=8)
     expected_members, expected_links = brute_force.jaccard_join(rows)
@@ -99,7 +100,7 @@ def test_repeats_within_and_between_shards_and_of_odd_rows(spark, odd_rows, leng
     edges = [(20, f"<{too_few}>"), (21, f"[{too_few}]"), (22, f"é{enough}"), (23, f"ĩ{enough}")]
     halves = [(24, passage[:450]), (25, passage[450:]), (26, passage[250:650])]
     rows = odd_rows + edges + halves + families(100, 70)
-    with settings(spark, {BATCH_SETTING: 20_000}):
+    with settings(spark, {BATCH_SETTING: 20_000, HOT_KEY_SETTING: hot_anchor}):
         found = repeated_spans.remove_repeated_spans(documents_of(spark, rows), length, shard_windows, hot_anchor, head)
         assert_rows(found, brute_force.without_repeats(rows, length, head))
 
