@@ -33,6 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.plans.skew import broadcast_if_few, salted_join
 from tallyglass.sources.storage import arrow_address, ensure_checkpoint_dir, find_paths, new_folder, whole_file
 
 
@@ -164,13 +165,14 @@ def write_packages(
         .checkpoint()
     )
     revisits = (
-        large.join(originals, "digest")
+        salted_join(large, originals, ["digest"])
         .where(~F.col("page_id").eqNullSafe(F.col("original_id")))
         .select(F.col("page_id").alias("revisit_id"), F.col("digest").alias("revisit_digest"), "original_id")
+        .checkpoint()
     )
     same_page = [F.col("page_id").eqNullSafe(F.col("revisit_id")), F.col("digest") == F.col("revisit_digest")]
     listing = (
-        payloads.join(revisits, same_page, "left")
+        payloads.join(broadcast_if_few(revisits, revisits.count()), same_page, "left")
         .select("page_id", "url", "payload", "digest", "size", "original_id")
         .mapInArrow(write, "package string, n_records bigint")
     )
