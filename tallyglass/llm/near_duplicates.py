@@ -30,7 +30,7 @@ from tallyglass.llm.arrays import (
     sliced_by_bytes,
     window_hashes,
 )
-from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, spread
+from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, salted_join, spread
 from tallyglass.sources.storage import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -161,7 +161,6 @@ def _ranked_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
         .checkpoint()
     )
     postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    # With both sides stored, adaptive execution can split the join of a very common shingle.
     frequencies = (
         postings.groupBy("shingle")
         .count()
@@ -174,7 +173,7 @@ def _ranked_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     typical_shingles = F.filter(ranked, lambda one: one["frequency"] == typical)["shingle"]
     sizes = sets.select("set_id", "doc_id", F.size("shingles").cast("bigint").alias("size"))
     return (
-        postings.join(frequencies.hint("shuffle_hash"), "shingle")
+        salted_join(postings, frequencies.hint("shuffle_hash"), ["shingle"])
         .repartition("set_id")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("ranked"))
@@ -208,7 +207,7 @@ def _partition(sets: DataFrame, percent: int, group_sets: int, settle: bool) ->
     marks = sets.select("set_id", F.explode("signature").alias("mark"), F.struct("centrality", "set_id").alias("bid"))
     best = marks.groupBy("mark").agg(F.max("bid").alias("best")).checkpoint()
     followers = (
-        marks.join(best, "mark").groupBy("set_id").agg(F.max("best")["set_id"].alias("pivot")).checkpoint()
+        salted_join(marks, best, ["mark"]).groupBy("set_id").agg(F.max("best")["set_id"].alias("pivot")).checkpoint()
     )
     large = (
         followers.groupBy("pivot")
@@ -222,7 +221,7 @@ def _partition(sets: DataFrame, percent: int, group_sets: int, settle: bool) ->
     is_settled = _is_link(F.size(F.array_intersect("shared", centre["shared"])), F.col("size"), centre["size"], percent)
     shelved = (
         sets.select("set_id", "doc_id", "size", "shared")
-        .join(followers.join(large.hint("merge"), "pivot", "left").hint("shuffle_hash"), "set_id")
+        .join(salted_join(followers, large.hint("merge"), ["pivot"], "left").hint("shuffle_hash"), "set_id")
         .withColumn("settled_by", F.when(F.lit(settle) & centre.isNotNull() & is_settled, centre["doc_id"]))
         .withColumn("shelf", F.struct("pivot", F.when(centre.isNotNull(), F.col("size")).alias("size"), "settled_by"))
         .drop("pivot", "centre")
