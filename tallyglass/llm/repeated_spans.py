@@ -18,6 +18,7 @@ shards are compared as a pair, so the work grows in proportion to the corpus.
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -68,57 +69,64 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     position_bits = size.bit_length()
     sorted_depth = min(7, (63 - position_bits) // 8)
     leading = np.ndarray(size, ">u8", text.tobytes() + bytes(8), strides=(1,)) >> np.uint64(64 - 8 * sorted_depth)
-    keys = np.sort(leading.astype(np.int64) << position_bits | np.arange(size))
-    suffixes = (keys & ((1 << position_bits) - 1)).astype(np.int32)
+    # The keys are the widest arrays here, and are built in place.
+    keys, places = leading.view(np.int64), np.arange(size, dtype=np.int32)
+    keys <<= position_bits
+    keys |= places
+    keys.sort()
+    suffixes = unresolved = keys.astype(np.int32) & ((1 << position_bits) - 1)
     keys >>= position_bits
 
     # Beyond the end of the text the rank is 0.
     rank = np.zeros(size + depth + 1, np.int32)
-    places, unresolved = np.arange(size, dtype=np.int32), suffixes
     while sorted_depth < depth and len(places):
         is_first = run_starts(keys)
-        group = np.maximum.accumulate(np.where(is_first, places + 1, 0))
+        group = np.maximum.accumulate(places * is_first) + 1
         rank[unresolved] = group
-        tied = ~(is_first & np.append(is_first[1:], True))
-        places, unresolved, group = places[tied], unresolved[tied], group[tied]
+        tied = np.flatnonzero(~(is_first & np.append(is_first[1:], True)))
+        places, unresolved, group = places.take(tied), unresolved.take(tied), group.take(tied)
 
         step = min(sorted_depth, depth - sorted_depth)
-        keys = group.astype(np.int64) << 32 | rank[unresolved + step]
+        keys = np.left_shift(group, 32, dtype=np.int64)
+        keys |= rank[step:].take(unresolved)
         order = np.argsort(keys, kind="stable")
-        keys, unresolved = keys[order], unresolved[order]
+        keys, unresolved = keys.take(order), unresolved.take(order)
         suffixes[places] = unresolved
         sorted_depth += step
     return suffixes
 
 
 def common_prefixes(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    """How many bytes, up to ``depth``, each sorted suffix shares with the one before it (Kasai et al., 2001).
+    """How many bytes, up to ``depth``, each of some sorted suffixes shares with the one before it (Kasai et al., 2001).
 
     Suffixes are visited in text order, where each shares at most one byte less than the last did.
     The text is cut into lanes that take these steps together. It counts as followed by zero bytes.
     """
-    size, steps = len(text), 128
-    place = np.full(size + 1, size, np.int32)
-    place[suffixes] = np.arange(size, dtype=np.int32)
-    padded = np.concatenate([text, np.zeros(2 * depth + 32, np.uint8)])
-    views = [sliding_window_view(padded, width) for width in (2, 32, depth)]
-
-    prefixes = np.zeros(size, np.int32)
-    lanes = np.arange(0, size, steps)
-    shared = np.zeros(len(lanes), np.int64)
-    for step in range(min(steps, size)):
-        here = lanes[lanes + step < size] + step
-        shared, own_place = shared[: len(here)], place[here]
-        before = suffixes[own_place - 1]
-        growing = np.arange(len(here))
+    count, steps = len(suffixes), 64
+    place = np.full(len(text) + 1, count, np.int32)
+    place[suffixes] = np.arange(count, dtype=np.int32)
+    padded = np.concatenate([text, np.zeros(2 * depth + 64, np.uint8)])
+    eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    views = [sliding_window_view(padded, width) for width in (32, depth)]
+
+    prefixes, in_text_order = np.zeros(count, np.int32), np.flatnonzero(place < count)
+    shared = np.zeros(-(-count // steps), np.int64)
+    for step in range(min(steps, count)):
+        here = in_text_order[step::steps].copy()
+        shared, own_place = shared[: len(here)], place.take(here)
+        before = suffixes.take(own_place - 1)
+        differing_bits = eight_bytes[here + shared] ^ eight_bytes[before + shared]
+        shared += np.bitwise_count(~differing_bits & (differing_bits - np.uint64(1))) >> 3
+        growing = np.flatnonzero((differing_bits == 0) & (shared < depth))
         for view in views:
             differs = view[here[growing] + shared[growing]] != view[before[growing] + shared[growing]]
             ended = differs.any(axis=1)
             shared[growing] += np.where(ended, differs.argmax(axis=1), view.shape[1])
             growing = growing[~ended & (shared[growing] < depth)]
-        prefixes[own_place] = shared = np.where(own_place > 0, np.minimum(shared, depth), 0)
+        prefixes[own_place] = shared = np.minimum(shared, depth) * (own_place > 0)
         # Suffixes that tie to the full depth may lie in either order; the bound holds only if the next two keep theirs.
-        shared = np.where(place[before + 1] < place[here + 1], np.maximum(shared - 1, 0), 0)
+        next_place = place.take(here + 1)
+        shared = np.maximum(shared - 1, 0) * ((place.take(before + 1) < next_place) & (next_place < count))
     return prefixes
 
 
@@ -240,6 +248,11 @@ def _has_twin(size: int, windows: np.ndarray, is_first: np.ndarray) -> np.ndarra
     return mask
 
 
+def _checksums(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    content = text.tobytes()
+    return np.array([crc32(content[start : start + length]) for start in starts.tolist()], np.int64)
+
+
 def _span_lists(spans: pa.Table, bounds: np.ndarray) -> pa.ListArray:
     listed = pa.StructArray.from_arrays([column.combine_chunks() for column in spans.columns], spans.column_names)
     return pa.ListArray.from_arrays(np.asarray(bounds, np.int32), listed)
@@ -292,9 +305,9 @@ def _search_shard(shard: pa.Table, length: int, head: int, merges: int, hot_anch
     mark_of[expand_ranges(bounds[:-1], np.diff(bounds) - length + 1)] = np.repeat(np.arange(len(anchor)), n_windows)
 
     suffixes = suffix_array(text, length)
-    prefixes, is_window = common_prefixes(text, suffixes, length), mark_of[suffixes] >= 0
-    windows = suffixes[is_window]
-    is_first, opens_head = (run_starts(np.cumsum(prefixes < n, dtype=np.int32)[is_window]) for n in (length, head))
+    windows = suffixes.compress(mark_of.take(suffixes) >= 0)
+    prefixes = common_prefixes(text, windows, length)
+    is_first, opens_head = prefixes < length, prefixes < head
     is_repeated, shares_head = (_has_twin(len(text), windows, opens) for opens in (is_first, opens_head))
     copied = shard.filter(n_copies[copy_of] > 1)
     ends = pc.add(copied["start"], pc.binary_length(copied["data"]))
@@ -319,9 +332,8 @@ def _search_shard(shard: pa.Table, length: int, head: int, merges: int, hot_anch
     matched, runs = np.where(is_repeated, length, head * shares_head), []
     if is_hot.any():
         heads = leaving[is_hot & opens_head[leaves]]
-        head_route = window_hashes(text, head).view(np.int64)[heads]
-        runs.append(_sorted_runs(stretches, heads, -1 - head_route % merges, matched, head))
-        route[is_hot] = window_hashes(text, length).view(np.int64)[leaving[is_hot]]
+        runs.append(_sorted_runs(stretches, heads, -1 - _checksums(text, heads, head) % -(-merges // 2), matched, head))
+        route[is_hot] = _checksums(text, leaving[is_hot], length)
         # The last windows of a stretch run into text that occurs once, unless the stretch was cut for its size.
         first, n_heads = stretches["start"].to_numpy(), np.diff(bounds) - length + 1
         reach = bounds[:-1] + n_heads - (length - head) * (first // _SCAN_BYTES == (first + n_heads) // _SCAN_BYTES)

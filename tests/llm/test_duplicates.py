@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from itertools import compress, pairwise
 
 import numpy as np
 import pytest
@@ -70,8 +71,9 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(depth, letters):
     suffixes = repeated_spans.suffix_array(text, depth)
     starts = [(text[start:].tobytes() + bytes(depth))[:depth] for start in suffixes]
     assert sorted(suffixes) == list(range(len(text))) and starts == sorted(starts)
-    shared = [0, *(len(os.path.commonprefix(pair)) for pair in zip(starts, starts[1:]))]
-    assert repeated_spans.common_prefixes(text, suffixes, depth).tolist() == shared
+    for chosen in (suffixes >= 0, suffixes % 50 < 30):
+        shared = [0, *(len(os.path.commonprefix(pair)) for pair in pairwise(compress(starts, chosen)))]
+        assert repeated_spans.common_prefixes(text, suffixes[chosen], depth).tolist() == shared
 
 
 def test_repeated_spans_of_the_corpus(spark, small_data_dir):
