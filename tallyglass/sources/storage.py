@@ -18,11 +18,13 @@ its own rows, readers combine the deltas, and now and then the small ones are co
     states/0000000002-batch0, ..., 0000000009-batch7
     states/0000000010-+0000000002        (stands for the deltas from number 2 up to itself)
 
+Readers start at the newest folder and stop once they have what they need, so a long history costs them one listing.
 There may be one writer at a time, and replaced folders are left to the storage's retention rules.
 """
 
 import os
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from itertools import groupby
@@ -39,6 +41,8 @@ LOCAL_CHECKPOINT_VARIABLE = "TALLYGLASS_LOCAL_CHECKPOINT_DIR"
 # The newest deltas of a table are compacted when this many of them are of similar size.
 DELTAS_PER_COMPACTION = 8
 
+_VERSION_NUMBER = "[0-9]" * 10
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``DataFrame.checkpoint`` at the folder that ``spark.checkpoint.dir`` names, and return that folder.
@@ -117,16 +121,36 @@ def input_folders(*tables: DataFrame) -> set[str]:
     return set({path.rsplit("/", 1)[0]: unquote(path) for table in tables for path in table.inputFiles()}.values())
 
 
+def _complete_versions(spark: SparkSession, table: str) -> Iterator[str]:
+    """A table's complete folders from the newest back, without those that a compaction stands for.
+
+    The listing stays in the JVM, and a folder is looked into only when it is reached.
+    """
+    file_system, location = _hadoop_path(spark, f"{table}/{_VERSION_NUMBER}-*")
+    versions = file_system.globStatus(location) or []
+    place = len(versions)
+    while place:
+        place -= 1
+        folder = versions[place].getPath().toString()
+        if file_system.exists(versions[place].getPath().suffix("/_SUCCESS")):
+            yield folder
+            if first := folder.rsplit("/", 1)[1].partition("-+")[2]:
+                place = bisect_left(versions, first, hi=place, key=lambda version: version.getPath().getName())
+
+
 def current_folders(spark: SparkSession, table: str, partitions: Collection | None = None) -> list[str]:
-    """The newest complete folder of each partition of a versioned table, or of the given partition values."""
-    complete = {marker.split("/")[-2] for marker in find_paths(spark, f"{table}/*/_SUCCESS")}
-    newest = {}
-    for folder in find_paths(spark, f"{table}/*/*=*"):
-        version, partition = folder.split("/")[-2:]
-        if version in complete:
-            newest[partition.split("=", 1)[1]] = folder
-    wanted = newest if partitions is None else {str(value) for value in partitions}
-    return [folder for value, folder in newest.items() if value in wanted]
+    """The newest complete folder of each partition of a versioned table, or of the given partition values.
+
+    All versions are looked into only if all partitions are wanted, or one that was never written.
+    """
+    wanted = None if partitions is None else {str(value) for value in partitions}
+    newest: dict[str, str] = {}
+    for version in _complete_versions(spark, table):
+        for folder in find_paths(spark, f"{version}/*=*"):
+            newest.setdefault(folder.rsplit("/", 1)[1].split("=", 1)[1], folder)
+        if wanted is not None and wanted <= newest.keys():
+            break
+    return [folder for value, folder in sorted(newest.items()) if wanted is None or value in wanted]
 
 
 def version_number(folder: str) -> int:
@@ -136,10 +160,12 @@ def version_number(folder: str) -> int:
 def next_version(spark: SparkSession, table: str, load: str | None = None) -> str | None:
     """The folder for the next version of a versioned table; None when a load of that name is in it already."""
     name = folder_name(load) if load else ""
-    if load and find_paths(spark, f"{table}/{'[0-9]' * 10}-{name}/_SUCCESS"):
+    if load and find_paths(spark, f"{table}/{_VERSION_NUMBER}-{name}/_SUCCESS"):
         return None
-    numbers = map(version_number, find_paths(spark, f"{table}/{'[0-9]' * 10}-*"))
-    return f"{table}/{max(numbers, default=0) + 1:010d}-{name}"
+    file_system, location = _hadoop_path(spark, f"{table}/{_VERSION_NUMBER}-*")
+    versions = file_system.globStatus(location)
+    newest = version_number(versions[-1].getPath().toString()) if versions else 0
+    return f"{table}/{newest + 1:010d}-{name}"
 
 
 def write_version(rows: DataFrame, table: str) -> DataFrame:
@@ -151,8 +177,7 @@ def write_version(rows: DataFrame, table: str) -> DataFrame:
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """The newest complete version of a table that is replaced as a whole; None if there is none."""
-    markers = find_paths(spark, f"{table}/*/_SUCCESS")
-    return markers[-1].removesuffix("/_SUCCESS") if markers else None
+    return next(_complete_versions(spark, table), None)
 
 
 def dataset_files(spark: SparkSession, dataset: str) -> DataFrame:
@@ -177,12 +202,7 @@ def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
 
 def delta_folders(spark: SparkSession, table: str) -> list[str]:
     """The complete deltas of a table that no compaction has replaced, oldest first."""
-    live: list[str] = []
-    for marker in find_paths(spark, f"{table}/*/_SUCCESS"):
-        folder = marker.removesuffix("/_SUCCESS")
-        _, is_compaction, first = folder.rsplit("/", 1)[1].partition("-+")
-        live = [older for older in live if not is_compaction or older.rsplit("/", 1)[1] < first] + [folder]
-    return live
+    return sorted(_complete_versions(spark, table))
 
 
 def append_delta(
@@ -217,7 +237,8 @@ def first_arrivals(rows: DataFrame, ledger: str, load: str, key: str, time: str)
     """The distinct rows of a named load whose ``key`` no other load has brought, however long ago.
 
     The table ``ledger`` credits each key to the first load that brings it, so a load that is run again
-    gets the same rows. Copies share their ``time``, and only that stretch of the ledger is read.
+    gets the same rows. Copies share their ``time``, and only that stretch of the ledger is read, once.
+    The result opens no files but those that this call has written, however often it is used.
     """
     spark, day = rows.sparkSession, F.col(time).cast("date")
     first, last, months = rows.agg(F.min(day), F.max(day), F.collect_set(F.trunc(day, "month"))).first()
@@ -225,10 +246,14 @@ def first_arrivals(rows: DataFrame, ledger: str, load: str, key: str, time: str)
     pattern = f"{ledger}/month={{{','.join(map(str, months or [None]))}}}"
 
     seen = spark.read.schema(arrived.schema).parquet(*find_paths(spark, pattern))
-    unseen = arrived.join(seen.where(F.col("ledger_day").between(first, last)), key, "left_anti")
+    older_files = set(seen.inputFiles())
+    by_others = seen.where(F.col("ledger_day").between(first, last) & (F.col("load") != load))
+    unseen = arrived.join(by_others, key, "left_anti")
     unseen.withColumn("month", F.trunc(day, "month")).write.mode("append").partitionBy("month").parquet(ledger)
+
     credited = spark.read.schema(arrived.schema).parquet(*find_paths(spark, pattern))
-    return credited.where(F.col("load") == load).select(*rows.columns)
+    own_files = {path.rsplit("/", 1)[1] for path in set(credited.inputFiles()) - older_files}
+    return credited.where(F.col("_metadata.file_name").isin(sorted(own_files))).select(*rows.columns)
 
 
 def arrow_address(spark: SparkSession, path: str) -> str:

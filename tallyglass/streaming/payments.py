@@ -15,7 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyglass.operators.fraud_rules import backtest_versions, list_rules, rule_matches
 from tallyglass.operators.models import publish_monthly_rules
 from tallyglass.sources.schemas import CARD_AUTHS
-from tallyglass.sources.storage import current_folders, find_paths, first_arrivals, new_folder, next_version
+from tallyglass.sources.storage import (
+    current_folders,
+    find_paths,
+    first_arrivals,
+    latest_version,
+    new_folder,
+    next_version,
+)
 
 # The most that one batch takes from a backlog of files, where their order does not matter.
 BATCH_BYTES = 64 << 30
@@ -133,24 +140,22 @@ def track_decline_alerts(spark: SparkSession, source: str, output: str, *, every
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if version := next_version(spark, daily_table, f"batch{batch_id}"):
-            month = F.trunc("day", "month")
             fresh = first_arrivals(batch, f"{output}/seen", f"batch{batch_id}", "auth_id", "day")
-            touched = fresh.agg(F.collect_set(month)).first()[0]
+            # One row for each processor and day is so little that every version holds them all.
             daily = (
                 spark.read.schema(DAILY_FAILURES)
-                .parquet(*current_folders(spark, daily_table, touched))
+                .parquet(*filter(None, [latest_version(spark, daily_table)]))
                 .unionByName(fresh.select("processor", "day", F.lit(1).alias("auths"), "failed"))
                 .groupBy("processor", "day")
                 .agg(F.sum("auths").alias("auths"), F.sum("failed").alias("failed"))
-                .withColumn("month", month)
             )
-            daily.repartition("month").write.partitionBy("month").parquet(version)
+            daily.write.parquet(version)
 
         week_before = Window.partitionBy("processor").orderBy(F.unix_date("day")).rangeBetween(-BASELINE_DAYS, -1)
         rate, baseline = F.col("rate"), F.col("baseline_rate")
         alerts = (
             spark.read.schema(DAILY_FAILURES)
-            .parquet(*current_folders(spark, daily_table))
+            .parquet(latest_version(spark, daily_table))
             .withColumn("rate", F.col("failed") / F.col("auths"))
             .withColumn("baseline_rate", F.sum("failed").over(week_before) / F.sum("auths").over(week_before))
             .withColumn("z", F.try_divide(rate - baseline, F.sqrt(baseline * (1 - baseline) / F.col("auths"))))

@@ -1,5 +1,7 @@
 """Tables take repeated, interrupted and out-of-order writes without losing or doubling rows."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tallyglass.sources.storage import (
     current_folders,
     delta_folders,
     ensure_checkpoint_dir,
+    first_arrivals,
+    latest_version,
     new_folder,
     next_version,
 )
@@ -65,6 +69,40 @@ def test_small_loads_are_compacted_without_reading_or_rewriting_the_bulk_of_a_ta
     assert_rows(current.where(F.col("n") > 0), [("0", 8), ("1", 9)])
 
 
+def test_a_long_history_is_not_walked(spark, tmp_path):
+    names = [*(f"{no:010d}-batch{no}" for no in range(1, 2000)), "0000002000-+0000000002", "0000002001-last"]
+    for name in names:
+        (tmp_path / name / "bucket=x").mkdir(parents=True)
+        (tmp_path / name / "_SUCCESS").touch()
+    (tmp_path / "0000002002-+0000000001" / "bucket=x").mkdir(parents=True)
+
+    path, client = str(tmp_path), spark.sparkContext._gateway._gateway_client
+    with patch.object(client, "send_command", wraps=client.send_command) as calls_to_the_jvm:
+        assert [folder.rsplit("/", 1)[1] for folder in delta_folders(spark, path)] == [names[0], *names[-2:]]
+        assert latest_version(spark, path) == f"file:{path}/{names[-1]}"
+        assert current_folders(spark, path, ["x"]) == [f"file:{path}/{names[-1]}/bucket=x"]
+        assert next_version(spark, path, "new") == f"{path}/0000002003-new"
+        assert next_version(spark, path, "batch7") is None
+    assert sum(call.args[0].startswith("c") for call in calls_to_the_jvm.call_args_list) < 200
+
+
+def test_first_arrivals_are_the_same_on_a_rerun_and_open_only_their_own_files(spark, tmp_path):
+    def arrivals(load, *ids):
+        rows = table(spark, "id bigint, ts timestamp_ntz", [(no, at(days=20 * no)) for no in ids])
+        return first_arrivals(rows, str(tmp_path), load, "id", "ts").select("id")
+
+    assert_rows(arrivals("nothing"), [])
+    assert_rows(arrivals("first", 0, 2, 2), [(0,), (2,)])
+    assert_rows(arrivals("second", 0, 1, 2, 3), [(1,), (3,)])
+    assert_rows(arrivals("third", 1, 2), [])
+    older_files = list(tmp_path.glob("*/*.parquet"))
+    again = arrivals("second", 0, 1, 2, 3)
+    # Deliberately corrupted, so that opening any of them would fail.
+    for file in older_files:
+        file.write_bytes(bytes(file.stat().st_size))
+    assert_rows(again, [(1,), (3,)])
+
+
 def test_an_append_completes_a_partial_write(spark, tmp_path):
     rows = [(no, "s", "u", at(days=67, hours=2, minutes=no, microseconds=no)) for no in range(6)]
     for delivered in (rows[::2], rows + rows, rows + rows):
