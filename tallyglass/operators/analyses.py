@@ -9,15 +9,29 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyglass.functions.text import quoted
-from tallyglass.sources.storage import data_version, dataset_files, find_paths, folder_name, next_version
+from tallyglass.sources.storage import (
+    data_version,
+    dataset_files,
+    find_paths,
+    folder_name,
+    latest_version,
+    next_version,
+    version_number,
+    write_version,
+)
+
+# The partial aggregates of this many loads are stored as one roll-up, and so are this many roll-ups, level by level.
+LOADS_PER_ROLLUP = 8
 
 # What differs between sessions in a plan's JSON, and the parts of a plan whose content that JSON leaves out.
 _SESSION_IDS = re.compile(r'"jvmId":"[^"]*"')
@@ -66,6 +80,14 @@ class Analysis(NamedTuple):
         chosen = rows if self.where is None else rows.where(self.where)
         return chosen.groupBy(*map(quoted, self.keys)).agg(*[part.alias(f"_part{no}") for no, part in enumerate(parts)])
 
+    def rolled_up(self, partials: DataFrame) -> DataFrame:
+        """Partial aggregates as one row for each key, of the same columns and types, so that it can be merged again."""
+        merges = [measure.merge for measure in self.measures.values() for _ in measure.parts]
+        return partials.groupBy(*map(quoted, self.keys)).agg(*[
+            merge(F.col(part.name)).cast(part.dataType).alias(part.name)
+            for merge, part in zip(merges, partials.schema.fields[len(self.keys) :])
+        ])
+
     def merged(self, partials: DataFrame) -> DataFrame:
         parts = iter(partials.columns[len(self.keys) :])
         return partials.groupBy(*map(quoted, self.keys)).agg(*[
@@ -130,6 +152,38 @@ def cached_analysis(
     return spark.read.schema(result.schema).parquet(f"{attempt}/result"), False
 
 
+def _partial_folders(
+    spark: SparkSession, loads: str, current: Sequence[str], analysis: Analysis, schema: T.StructType
+) -> list[str]:
+    """A logarithmic number of folders that hold the partial aggregates of exactly the ``current`` loads.
+
+    Loads form a tree by their numbers, and every full branch has a roll-up, which is written when first needed.
+    A roll-up is named after the loads in it, so a void load replaces only those above it, from their other branches.
+    """
+    newest = max(map(version_number, current), default=0)
+
+    def folders(names: Sequence[str], span: int) -> list[str]:
+        if span == 1 or len(names) == 1:
+            return [f"{name}/partial" for name in names]
+        found = []
+        for branch, group in groupby(names, lambda name: (version_number(name) - 1) // span):
+            own = list(group)
+            if (branch + 1) * span > newest or len(own) == 1:
+                found += folders(own, span // LOADS_PER_ROLLUP)
+                continue
+            rollup = f"{loads}/rollups/{hashlib.sha256(json.dumps([*map(version_number, own)]).encode()).hexdigest()}"
+            if not latest_version(spark, rollup):
+                branches = spark.read.schema(schema).parquet(*folders(own, span // LOADS_PER_ROLLUP))
+                write_version(analysis.rolled_up(branches), rollup)
+            found.append(latest_version(spark, rollup))
+        return found
+
+    whole = 1
+    while whole < newest:
+        whole *= LOADS_PER_ROLLUP
+    return folders(sorted(current), whole)
+
+
 def refresh_analysis(
     spark: SparkSession, store: str, dataset: str, name: str, analysis: Analysis
 ) -> tuple[DataFrame, int]:
@@ -137,7 +191,7 @@ def refresh_analysis(
 
     Each refresh stores the partial aggregates of the files that no earlier one covers, and after them the list
     of those files, without which they do not count. If a file has since changed or gone, its load is void and
-    the other files of that load are read again.
+    the other files of that load are read again. Older loads are read through stored roll-ups.
     """
     schema = spark.read.parquet(dataset).schema
     reader = spark.read.schema(schema).option("basePath", dataset)
@@ -161,8 +215,8 @@ def refresh_analysis(
         current.append(version.rsplit("/", 1)[1])
         partial.write.parquet(f"{version}/partial")
         spark.createDataFrame(unread).withColumn("load", F.lit(current[-1])).write.parquet(f"{version}/files")
-    partials = spark.read.schema(partial.schema).parquet(*[f"{loads}/{load}/partial" for load in current])
-    return analysis.merged(partials), rows_read
+    folders = _partial_folders(spark, loads, [f"{loads}/{load}" for load in current], analysis, partial.schema)
+    return analysis.merged(spark.read.schema(partial.schema).parquet(*folders)), rows_read
 
 
 def merchant_summary(where: Column | None = None) -> Analysis:

@@ -1,9 +1,12 @@
 """Stored analyses: when they are served, recomputed and refreshed."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyglass.operators import analyses
 from tallyglass.operators.analyses import (
     Analysis,
     cached_analysis,
@@ -80,3 +83,23 @@ def test_a_refresh_reads_only_new_files_and_counts_none_twice(spark, tmp_path):
     write_rows(dataset / "day=1" / "2.parquet", COUNTS, [("y", 7), ("y", 8)])
     assert rows_read() == 5
     assert [rows_read(F.col("day") == 2), rows_read(F.col("day") == 2), rows_read()] == [7, 0, 0]
+
+
+def test_older_loads_are_read_through_rollups_that_follow_a_changed_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(analyses, "LOADS_PER_ROLLUP", 2)
+    dataset = tmp_path / "data"
+    analysis = Analysis(["name"], {"rows": count_of(), "sum": sum_of("n"), "max": max_of("n"), "mean": mean_of("n")})
+
+    def folders_read(file_no, amount):
+        rows = [("x", Decimal(amount) / 4), (str(file_no), None)]
+        write_rows(dataset / f"{file_no}.parquet", "name string, n decimal(12,2)", rows)
+        found, rows_read = refresh_analysis(spark, f"{tmp_path}/store", str(dataset), "all", analysis)
+        afresh = [F.count("*"), F.sum("n"), F.max("n"), F.avg(F.col("n").cast("double"))]
+        assert_rows(found, spark.read.parquet(str(dataset)).groupBy("name").agg(*afresh))
+        assert rows_read == 2
+        return len({path.rsplit("/", 1)[0] for path in found.inputFiles()})
+
+    assert [folders_read(file_no, 100 - file_no) for file_no in range(4)] == [1, 1, 2, 1]
+    # The greatest amount is replaced by a small one, so no roll-up that holds it may be used again.
+    assert folders_read(0, 1) == 2
+    assert len(list(tmp_path.glob("store/all/*/rollups/*"))) == 4
