@@ -66,7 +66,7 @@ GROUPINGS = {
     "entry mode": "entry_mode",
     "merchant size": "merchant_size",
     "check method": "verification_method",
-    "hour": "date_format(auth_ts, 'HH')",
+    "hour": "lpad(CAST(hour(auth_ts) AS STRING), 2, '0')",
     "weekday": "date_format(auth_ts, 'EEEE')",
 }
 GROUPED_BY = r"(?:\b(?:per|by|against|across|rows:)|/) "
