@@ -35,7 +35,7 @@ from tallyglass.operators import (
 )
 from tallyglass.sources import json_array
 from tallyglass.sources.storage import check_apart, check_replaceable, find_paths, input_folders
-from tallyglass.streaming import chat, closing, payments, topics
+from tallyglass.streaming import chat, closing, payments, topics, windows
 
 MODULES = (
     reconcile,
@@ -65,6 +65,7 @@ MODULES = (
     payments,
     chat,
     closing,
+    windows,
 )
 
 # The jobs give the same results on any session; these settings only suit them best.
