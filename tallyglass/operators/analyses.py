@@ -26,6 +26,7 @@ from tallyglass.sources.storage import (
     folder_name,
     latest_version,
     next_version,
+    read_files,
     version_number,
     write_version,
 )
@@ -194,7 +195,6 @@ def refresh_analysis(
     the other files of that load are read again. Older loads are read through stored roll-ups.
     """
     schema = spark.read.parquet(dataset).schema
-    reader = spark.read.schema(schema).option("basePath", dataset)
     loads = f"{store}/{folder_name(name)}/{plan_fingerprint(spark.createDataFrame([], schema), analysis.partial)}"
 
     present = dataset_files(spark, dataset)
@@ -207,8 +207,8 @@ def refresh_analysis(
 
     covered = listed.where(F.col("load").isin(current))
     unread = present.join(covered, "path", "left_anti").select("path", "stamp").toArrow()
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in unread["path"].to_pylist()]
-    rows, rows_read = reader.parquet(*paths) if paths else spark.createDataFrame([], schema), 0
+    paths = unread["path"].to_pylist()
+    rows, rows_read = read_files(spark, dataset, schema, paths), 0
     partial = analysis.partial(rows)
     if paths:
         version, rows_read = next_version(spark, loads), rows.count()

@@ -3,6 +3,7 @@
 A row belongs to the *leaf* that the leading bits of its key's hash name, and a node covers a range of leaves.
 A node's digest is the number of its rows and the sums of two 64-bit hashes of them. Sums do not depend on
 order, they see repeated rows, and Spark adds them up before the shuffle even if one key holds most rows.
+They can also be added to, so the tree of a table that has only gained files is made from those files alone.
 """
 
 import hashlib
@@ -15,7 +16,15 @@ from pyspark.sql import types as T
 
 from tallyglass.functions.text import exact_text, quoted
 from tallyglass.plans.skew import BROADCAST_ROWS, BROADCAST_SETTING, broadcast_if_few, hot_key_salts
-from tallyglass.sources.storage import data_version, ensure_checkpoint_dir, latest_version, write_version
+from tallyglass.sources.storage import (
+    data_version,
+    dataset_files,
+    ensure_checkpoint_dir,
+    find_paths,
+    latest_version,
+    read_files,
+    write_version,
+)
 
 ROWS_PER_LEAF = 8
 # A node has up to two to this power children.
@@ -34,12 +43,8 @@ def node_of(key: str, bits: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(quoted(key)), 64 - bits)
 
 
-def stored_tree(spark: SparkSession, location: str, columns: list[str], key: str, bits: int, store: str) -> HashTree:
-    """The tree of some columns of the Parquet table at ``location``. It is built unless ``store`` has a current one."""
-    recipe = json.dumps([data_version(spark, location), columns, key, bits])
-    folder = f"{store}/{hashlib.sha256(recipe.encode()).hexdigest()}"
-    rows = spark.read.parquet(location).select(*map(quoted, columns))
-
+def _row_digests(rows: DataFrame, key: str, bits: int) -> DataFrame:
+    """Each row's leaf, and what the row adds to that leaf's digest."""
     # Spark's hash skips nulls, at any depth, so where they are has to be spelled out.
     values = [
         F.col(quoted(field.name)) if isinstance(field.dataType, T.AtomicType) else exact_text(field)
@@ -47,14 +52,54 @@ def stored_tree(spark: SparkSession, location: str, columns: list[str], key: str
     ]
     content = [*values, F.array(*[value.isNull() for value in values])]
     hashes = [F.xxhash64(F.lit(seed), *content).cast("decimal(20,0)") for seed in (1, 2)]
-    nodes = rows.select(node_of(key, bits), F.lit(1), *hashes).toDF("node", *_DIGEST)
+    return rows.select(node_of(key, bits), F.lit(1), *hashes).toDF("node", *_DIGEST)
+
+
+def _summed(nodes: DataFrame) -> DataFrame:
+    sums = [F.sum(name).cast("decimal(38,0)").alias(name) for name in _DIGEST[1:]]
+    return nodes.groupBy("node").agg(F.sum("rows").alias("rows"), *sums)
+
 
-    levels = {}
-    for level in range(bits, 0, -BITS_PER_LEVEL):
-        summed = nodes.groupBy("node").agg(*[F.sum(name).alias(name) for name in _DIGEST])
+def _earlier_tree(present: DataFrame, family: str) -> tuple[str, DataFrame] | None:
+    """The folder and files of the table's tree with the most files, provided that all of them are still ``present``."""
+    spark = present.sparkSession
+    folders = {marker.rsplit("/", 3)[0] for marker in find_paths(spark, f"{family}-*/files/*/_SUCCESS")}
+    if not folders:
+        return None
+    folder = max(sorted(folders), key=lambda name: int(name.rsplit("-", 2)[1]))
+    files = spark.read.schema(present.schema).parquet(latest_version(spark, f"{folder}/files"))
+    return (folder, files) if files.join(present, ["path", "stamp"], "left_anti").isEmpty() else None
+
+
+def stored_tree(spark: SparkSession, location: str, columns: list[str], key: str, bits: int, store: str) -> HashTree:
+    """The tree of some columns of the Parquet table at ``location``. It is built unless ``store`` has a current one.
+
+    Only the new files are hashed if the table has merely grown. After a file has changed or gone, all are.
+    """
+    version, present = data_version(spark, location), dataset_files(spark, location)
+    table, chosen = spark.read.parquet(location), list(map(quoted, columns))
+    recipe = json.dumps([find_paths(spark, location), table.select(*chosen).dtypes, key, bits])
+    family = f"{store}/{hashlib.sha256(recipe.encode()).hexdigest()}"
+    folder = f"{family}-{version}"
+
+    if not latest_version(spark, f"{folder}/{bits}"):
+        if earlier := _earlier_tree(present, family):
+            earlier_folder, hashed = earlier
+            new_files = present.join(hashed, "path", "left_anti").toArrow()["path"].to_pylist()
+            added = _row_digests(read_files(spark, location, table.schema, new_files).select(*chosen), key, bits)
+            digests = added.union(spark.read.parquet(latest_version(spark, f"{earlier_folder}/{bits}")))
+        else:
+            digests = _row_digests(table.select(*chosen), key, bits)
+        write_version(_summed(digests), f"{folder}/{bits}")
+        # Leaves may be built upon only if the list of their files is exact.
+        if data_version(spark, location) == version:
+            write_version(present, f"{folder}/files")
+
+    levels = {bits: spark.read.parquet(latest_version(spark, f"{folder}/{bits}"))}
+    for level in range(bits - BITS_PER_LEVEL, 0, -BITS_PER_LEVEL):
+        children = levels[level + BITS_PER_LEVEL].withColumn("node", F.shiftright("node", BITS_PER_LEVEL))
         stored = latest_version(spark, f"{folder}/{level}")
-        levels[level] = spark.read.parquet(stored) if stored else write_version(summed, f"{folder}/{level}")
-        nodes = levels[level].withColumn("node", F.shiftright("node", BITS_PER_LEVEL))
+        levels[level] = spark.read.parquet(stored) if stored else write_version(_summed(children), f"{folder}/{level}")
     return dict(reversed(levels.items()))
 
 

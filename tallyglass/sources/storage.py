@@ -23,6 +23,7 @@ There may be one writer at a time, and replaced folders are left to the storage'
 """
 
 import os
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
@@ -35,6 +36,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The environment variable that names the checkpoint folder of local sessions that were started without one.
 LOCAL_CHECKPOINT_VARIABLE = "TALLYGLASS_LOCAL_CHECKPOINT_DIR"
@@ -186,6 +188,14 @@ def dataset_files(spark: SparkSession, dataset: str) -> DataFrame:
     return files.select("path", "length", F.xxhash64("path", "length", "modificationTime").alias("stamp"))
 
 
+def read_files(spark: SparkSession, dataset: str, schema: T.StructType, paths: Collection[str]) -> DataFrame:
+    """The rows of some of a Parquet dataset's ``dataset_files``, with the dataset's partition columns."""
+    if not paths:
+        return spark.createDataFrame([], schema)
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return spark.read.schema(schema).option("basePath", dataset).parquet(*literal)
+
+
 def data_version(spark: SparkSession, dataset: str) -> str:
     """A fingerprint of the names, sizes and times of a dataset's files."""
     count, digest = dataset_files(spark, dataset).agg(F.count("*"), F.bit_xor("stamp")).first()

@@ -1,5 +1,7 @@
 """Finding and repairing the differences between a table and its copy."""
 
+import os
+
 import pytest
 
 from tallyglass.operators.repair import find_differences, repair_copy
@@ -55,3 +57,35 @@ def test_equal_ranges_are_neither_shuffled_nor_compared(spark, tmp_path):
     store = f"{tmp_path}/out/trees"
     trees = [stored_tree(spark, path, copy.columns, "the.key", leaf_bits(20_000), store) for path in paths]
     assert "Exchange hashpartitioning" not in plan_of(rows_under(copy, "the.key", differing_nodes(*trees)))
+
+
+def test_the_tree_of_a_grown_table_comes_from_its_new_files_and_equals_a_fresh_one(spark, tmp_path):
+    def tree(store):
+        return stored_tree(spark, f"{tmp_path}/the table", ["the.key", "a", "day"], "the.key", 10, f"{tmp_path}/{store}")
+
+    def load(day, first_key, value):
+        file = tmp_path / "the table" / f"day={day}" / "[part].parquet"
+        write_rows(file, ROWS, [(no, value) for no in range(first_key, first_key + 300)] + [(None, None)])
+        return file
+
+    def overwrite_unnoticed(file, content):
+        written = file.stat().st_mtime_ns
+        file.write_bytes(content)
+        os.utime(file, ns=(written, written))
+
+    def are_equal(one, other):
+        return [count for _, count in differing_nodes(one, other).values()] == [0, 0]
+
+    load(1, 0, "x")
+    second = load(2, 200, "x")
+    before, content = tree("kept"), second.read_bytes()
+    load(3, 400, "y")
+    # Deliberately corrupted while the tree grows, so that hashing it again would fail.
+    overwrite_unnoticed(second, bytes(len(content)))
+    grown = tree("kept")
+    overwrite_unnoticed(second, content)
+    assert are_equal(grown, tree("fresh")) and not are_equal(grown, before)
+
+    load(2, 200, "changed")
+    load(4, 0, "z")
+    assert are_equal(tree("kept"), tree("fresh again"))
