@@ -53,6 +53,39 @@ CARDS = {
         ("RTX 4090", "EUR", "1299"), ("Gift card €25", "EUR", "25"),
     ],
 }
+# Cards that are repeated for each of ``GOODS``, in the manner of common shop systems.
+GOODS = [("Wool hat", "19.99"), ("Trail Runner 2", "120.00"), ("Salt and Pepper Mill for the Table", "8.50")]
+TEMPLATES = {
+    '<div><a><img alt="Photo {no}"></a></div><h3><a title="{name}">{short}</a></h3><p>£{price}<p>In stock': "GBP",
+    '<a><img alt="{name}"></a><span>${price}</span>': "USD",
+    '<a><img alt="Front view {no}"></a><div><a>{name}</a></div><div>${price}</div>': "USD",
+    "<h2><a><span>{name}</span></a></h2><div><span>4.{no} out of 5 stars</span></div><div><a><span>${price}</span>"
+    "<span><span>$</span><span>{whole}<span>.</span></span><span>{cents}</span></span></a></div>": "USD",
+    "<h3>{name}</h3><p>${price}</p><p>$0.4{no} / oz</p>": "USD",
+    "<h3>{name}</h3><p>${price} ($0.4{no}/100g)</p>": "USD",
+    "<h3>{name}</h3><p>${price}/month</p>": "USD",
+    "<h3>{name}</h3><p>${price}</p><p>or <b>$1.2{no}</b>/mo</p>": "USD",
+    "<h3>{name}</h3><p>${price}</p><p>As low as $1.2{no}/month</p>": "USD",
+    "<a>{name}</a><div>Brand New</div><div>${price}</div><div><span>$4.9{no}</span> <span>shipping</span></div>": "USD",
+    "<h3>{name}</h3><p>${price}</p><p>Compare at ${old}</p>": "USD",
+    "<h3>{name}</h3><p><span>₹{price}</span> <span>M.R.P:</span> <span>₹{old}</span> <span>(3{no}% off)</span>": "INR",
+    "<h4><a>{name}</a></h4><p>A fine thing that you will like.</p><p>${price} <span>Ex Tax: $1.0{no}</span>": "USD",
+    "<a><h3>{name}</h3><div>{comma} €</div><div><span>Pfand</span> <span>0,2{no} €</span></div></a>": "EUR",
+    "<a>{name}</a><div>ab {comma} €</div><div>inkl. MwSt., zzgl. Versand</div>": "EUR",
+    "<h3>{name}</h3><p><i>À partir de</i> <b>{comma} €</b></p>": "EUR",
+    "<h3>{name}</h3><div>Starting at CA${price}</div>": "CAD",
+    "<a>{name}</a><div>£{price} inc VAT</div>": "GBP",
+    "<h3>{name}</h3><div>{comma} zł</div>": "PLN",
+    "<h3>{name}</h3><div>US ${price}</div>": "USD",
+    "<h3>{name}</h3><div>${old} ${price}</div>": "USD",
+    "<h3>{name}</h3><div>Was ${old}, now ${price}</div>": "USD",
+    "<b><a>{name}</a></b><div><span><span>Special Price</span><span>${price}</span></span>"
+    "<span><span>Regular Price</span><span>${old}</span></span></div>": "USD",
+}
+FILTERS = [
+    "<aside><h3>Budget</h3><ul><li><a>Under $25</a><li><a>$25 to $50</a><li><a>$50 - $100</a><li><a>$100+</ul></aside>",
+    "<form><h4>Filter by price</h4><label><input>$0 - $25</label><label><input>$25 - $50</label></form>",
+]
 
 
 def extracted(spark, pages):
@@ -73,6 +106,27 @@ def test_ordinary_cards_give_their_products_and_banners_none(spark):
     assert not [(page, own) for page, own in zip(cases, found) if own != priced(cases[page])]
 
 
+def filled(template, number, name, price):
+    whole, cents = price.split(".")
+    short = name if len(name) < 12 else f"{name[:9]}..."
+    amounts = {"price": price, "whole": whole, "cents": cents, "comma": f"{whole},{cents}", "old": Decimal(price) + 10}
+    return f"<div>{template.format(no=number, name=name, short=short, **amounts)}</div>"
+
+
+def test_captions_rates_and_filters_are_neither_names_nor_prices(spark):
+    cases = {}
+    for template, currency in TEMPLATES.items():
+        cards = "".join(filled(template, number, *product) for number, product in enumerate(GOODS))
+        for beside in ["", *FILTERS, *BANNERS]:
+            page = f'<a><img alt="Acme"></a><h1>All products</h1>{beside}<div>{cards}</div><footer>About us</footer>'
+            cases[page] = [(name, currency, price) for name, price in GOODS]
+    # A product that is listed twice recurs in front of a sum too.
+    cases["<h1>Shop</h1>" + "<li><span>Wool hat</span> <span>$19.99</span> <a>Reviews</a>" * 2] = [HAT, HAT]
+    cases["<h2>New</h2><p>Cap: $9<h2>Winter</h2><p>Cap: $9<p>Wool hat: $19.99"] = [CAP, CAP, HAT]
+    found = extracted(spark, list(cases))
+    assert not [(page, own) for page, own in zip(cases, found) if own != priced(cases[page])]
+
+
 def test_declared_products(spark):
     hat = {"@type": "Product", "brand": {"name": "Acme"}, "name": "Wool hat", "review": [{"name": "Fine"}]}
     hat["offers"] = [{"price": 19.99, "priceCurrency": "USD", "seller": {"name": "Shop"}}]
