@@ -77,6 +77,12 @@ TEMPLATES = {
     "<a>{name}</a><div>£{price} inc VAT</div>": "GBP",
     "<h3>{name}</h3><div>{comma} zł</div>": "PLN",
     "<h3>{name}</h3><div>US ${price}</div>": "USD",
+    "<h3>{name}</h3><p>{comma} kr</p>": "kr",
+    "<h3>{name}</h3><p>£{price} + VAT</p>": "GBP",
+    "<h3>{name}</h3><p>{comma} € TTC</p>": "EUR",
+    "<h3>{name}</h3><p>${price} (tax included)</p>": "USD",
+    "<div><a>Range {no}</a></div><h3><a>{name}</a></h3><span>${price}</span>": "USD",
+    "<svg><text>Like</text></svg><div>{name}</div><div>${price}</div>": "USD",
     "<h3>{name}</h3><div>${old} ${price}</div>": "USD",
     "<h3>{name}</h3><div>Was ${old}, now ${price}</div>": "USD",
     "<b><a>{name}</a></b><div><span><span>Special Price</span><span>${price}</span></span>"
@@ -120,6 +126,12 @@ def test_captions_rates_and_filters_are_neither_names_nor_prices(spark):
         for beside in ["", *FILTERS, *BANNERS]:
             page = f'<a><img alt="Acme"></a><h1>All products</h1>{beside}<div>{cards}</div><footer>About us</footer>'
             cases[page] = [(name, currency, price) for name, price in GOODS]
+    cases["<li><h3>Hat</h3><p>19,- €<li><h3>Cap</h3><p>Rs. 499/-<li><h3>Bed</h3><p>1 299,00 €<li><h3>帽子</h3>980円"] = [
+        ("Hat", "EUR", "19"), ("Cap", "INR", "499"), ("Bed", "EUR", "1299"), ("帽子", "JPY", "980"),
+    ]
+    cases["<li><p>$25 gift card<p>$24<li><p>$50 gift card<p>$47"] = [
+        ("$25 gift card", "USD", "24"), ("$50 gift card", "USD", "47"),
+    ]
     # A product that is listed twice recurs in front of a sum too.
     cases["<h1>Shop</h1>" + "<li><span>Wool hat</span> <span>$19.99</span> <a>Reviews</a>" * 2] = [HAT, HAT]
     cases["<h2>New</h2><p>Cap: $9<h2>Winter</h2><p>Cap: $9<p>Wool hat: $19.99"] = [CAP, CAP, HAT]
@@ -136,7 +148,16 @@ def test_declared_products(spark):
         <p itemprop="brand" itemscope><b itemprop="name">Acme</b></p><h2 itemprop="name">Wool <i>hat</i></h2>
         <p itemprop="offers" itemscope><del itemprop="price">30</del><meta itemprop="priceCurrency" content="USD">
         <span itemprop="price" content="19.99">about twenty</span></div>"""
+    rdfa = """<div typeof="Product"><i property="name">Cap</i><p property="offers" typeof="Offer">
+        <meta property="priceCurrency" content="USD"><span property="price">9</span></div>"""
+    title = '<meta property="og:title" content="Cap">'
+    graph = f'{title}<meta property="product:price:amount" content="9"><meta property="og:price:currency" content=USD>'
+    offer = {"price": "19.99", "priceCurrency": "USD", "itemOffered": {"@type": "Product", "name": "Wool hat"}}
     cases = {
+        rdfa: [CAP],
+        graph: [CAP],
+        title: [],
+        f'<script type="application/ld+json">{json.dumps([offer, cap | {"@type": "Book"}])}</script>': [HAT, CAP],
         f'<script type="application/ld+json">{json.dumps(listing)}</script>{microdata}': [HAT, CAP, HAT],
         microdata * 2: [HAT, HAT],
         '<script type="application/ld+json">{"@type": "Product", cut</script><h3>Cap</h3><p>$9</p>': [CAP],
