@@ -61,7 +61,8 @@ def test_equal_ranges_are_neither_shuffled_nor_compared(spark, tmp_path):
 
 def test_the_tree_of_a_grown_table_comes_from_its_new_files_and_equals_a_fresh_one(spark, tmp_path):
     def tree(store):
-        return stored_tree(spark, f"{tmp_path}/the table", ["the.key", "a", "day"], "the.key", 10, f"{tmp_path}/{store}")
+        columns = ["the.key", "a", "day"]
+        return stored_tree(spark, f"{tmp_path}/the table", columns, "the.key", 10, f"{tmp_path}/{store}")
 
     def load(day, first_key, value):
         file = tmp_path / "the table" / f"day={day}" / "[part].parquet"
