@@ -2,19 +2,25 @@
 
 An *item* is one value of one dimension, and a *slice* is a set of items. Its score is the distance of its rate from
 the overall rate, times the root of its rows. Twenty dimensions have some 6,000 combinations of up to four, so
-the cube is never built. It is searched as an iceberg, level by level:
+the cube is never held as rows. It is searched as an iceberg, level by level:
 
 - A slice with too few rows has no narrower slice with enough.
 - No narrower slice can score more than all the slice's failures, or all its successes, would alone.
   A quick look along the best slices shows what score has to be reached, and slices that cannot are dropped.
 
 Only slices all of whose parts are left get counted, by intersecting bitmaps inside the tasks; no row is shuffled.
+
+In a large table whose best slices are weak, neither rule drops much. Then the tasks tally whole *cuboids*, all the
+slices of some dimensions at once, in arrays. That takes one step per row and cuboid, however many slices there are.
 """
 
 import json
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import combinations, groupby, islice, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,34 +44,69 @@ SLICES_PER_ROW = 20
 # The most frequent items that the dimensions may have in all; each takes one bit for every row of a chunk.
 MOST_ITEMS = 10_000
 ROWS_PER_CHUNK, WORDS_PER_STEP = 65_536, 1 << 15
+# Tallying a cuboid costs about as much as intersecting the bitmaps of this many slices.
+SLICES_PER_CUBOID = 32
+# The most cells of a cuboid that is tallied, and the chunks that a task tallies at once.
+MOST_CELLS, CHUNKS_PER_TALLY = 1 << 20, 12
+
+
+class _Coding(NamedTuple):
+    """A value's code is its place among its dimension's items. All rarer values share the code after the last."""
+
+    # The number of each dimension's first item, and last the number of items.
+    starts: np.ndarray
+    # The number of each dimension's codes.
+    widths: list[int]
 
+    @property
+    def dtype(self) -> np.dtype:
+        return np.min_scalar_type(max(self.widths))
 
-def _bitmaps(chunk: pa.Table, items: pa.Table) -> np.ndarray:
+
+def _encoded(rows: DataFrame, values: pa.Array, coding: _Coding) -> DataFrame:
+    """One row of ``codes`` for each chunk: a matrix with a line for each dimension, and a last one for the outcome."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, ROWS_PER_CHUNK):
+            codes = [
+                pc.index_in(chunk[f"value_{dimension}"], values[first:end]).fill_null(end - first).to_numpy()
+                for dimension, (first, end) in enumerate(pairwise(coding.starts.tolist()))
+            ]
+            yield pa.record_batch({"codes": [np.array([*codes, chunk["hit"].to_numpy()], coding.dtype).tobytes()]})
+
+    return rows.mapInArrow(encode, "codes binary").checkpoint()
+
+
+def _matrices(batches: Iterator[pa.RecordBatch], coding: _Coding) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for codes in batch["codes"]:
+            yield np.frombuffer(codes.as_buffer(), coding.dtype).reshape(len(coding.starts), -1)
+
+
+def _bitmaps(codes: np.ndarray, coding: _Coding) -> np.ndarray:
     """For each item, and last for no item at all, the chunk's rows that have it, 64 to a word."""
-    words = -(-len(chunk) // 64)
-    bitmaps = np.full((len(items) + 1, 8 * words), 255, np.uint8)
-    dimensions = items["dimension"].to_numpy()
-    for dimension in np.unique(dimensions):
-        own = np.flatnonzero(dimensions == dimension)
-        codes = pc.index_in(chunk[f"value_{dimension}"], items["value"].take(own)).fill_null(-1).to_numpy()
-        codes = np.pad(codes, (0, 64 * words - len(chunk)), constant_values=-1)
-        bitmaps[own] = [np.packbits(codes == code) for code in range(len(own))]
+    bitmaps = np.zeros((coding.starts[-1] + 1, 8 * -(-codes.shape[1] // 64)), np.uint8)
+    bitmaps[-1] = 255
+    for own, (first, end) in zip(codes, pairwise(coding.starts.tolist())):
+        for item in range(first, end):
+            bits = np.packbits(own == item - first)
+            bitmaps[item, : len(bits)] = bits
     return bitmaps.view(np.uint64)
 
 
-def _count_block(rows: DataFrame, items: pa.Table, slices: pa.ListArray) -> DataFrame:
+def _count_block(chunks: DataFrame, coding: _Coding, slices: pa.ListArray) -> DataFrame:
     """The ``rows`` and ``hits`` of some slices, which are sent to every task."""
     lengths = pc.list_value_length(slices).to_numpy()
     matrix = np.full((len(slices), lengths.max(initial=1)), -1, np.int16)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = slices.flatten().to_numpy()
-    shared = rows.sparkSession.sparkContext.broadcast(matrix)
+    shared = chunks.sparkSession.sparkContext.broadcast(matrix)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = shared.value
         totals = np.zeros((2, len(wanted)), np.int64)
-        for chunk in in_chunks(batches, ROWS_PER_CHUNK):
+        for codes in _matrices(batches, coding):
             for outcome, own_totals in zip((False, True), totals):
-                bitmaps = _bitmaps(chunk.filter(pc.equal(chunk["hit"], outcome)), items)
+                bitmaps = _bitmaps(codes.compress(codes[-1] == outcome, axis=1), coding)
                 step = WORDS_PER_STEP // (bitmaps.shape[1] + 1) + 1
                 for first in range(0, len(wanted), step):
                     common = reduce(np.bitwise_and, (bitmaps[column] for column in wanted[first : first + step].T))
@@ -77,20 +118,92 @@ def _count_block(rows: DataFrame, items: pa.Table, slices: pa.ListArray) -> Data
             listed = pa.ListArray.from_arrays(starts, wanted[part][is_item].astype(np.int32))
             yield pa.record_batch({"items": listed, "rows": totals[:, part].sum(axis=0), "hits": totals[1, part]})
 
-    return rows.mapInArrow(count, "items array<int>, rows bigint, hits bigint")
+    return chunks.mapInArrow(count, "items array<int>, rows bigint, hits bigint")
 
 
-def _counted(rows: DataFrame, items: pa.Table, slices: DataFrame) -> DataFrame:
+def _counted(chunks: DataFrame, coding: _Coding, slices: DataFrame) -> DataFrame:
     """The ``rows`` and ``hits`` of any number of distinct slices, with one pass over the rows for each block."""
     slices = slices.select("items").checkpoint()
-    block_size = SLICES_PER_ROW * int(rows.sparkSession.conf.get(BROADCAST_SETTING, BROADCAST_ROWS))
+    block_size = SLICES_PER_ROW * int(chunks.sparkSession.conf.get(BROADCAST_SETTING, BROADCAST_ROWS))
     blocks = max(1, math.ceil(slices.count() / block_size))
     block_no = F.pmod(F.xxhash64("items"), F.lit(blocks))
     parts = [
-        _count_block(rows, items, slices.where(block_no == number).toArrow()["items"].combine_chunks())
+        _count_block(chunks, coding, slices.where(block_no == number).toArrow()["items"].combine_chunks())
         for number in range(blocks)
     ]
-    return reduce(DataFrame.union, parts).groupBy("items").agg(F.sum("rows").alias("rows"), F.sum("hits").alias("hits"))
+    sums = [F.sum(name).alias(name) for name in ("rows", "hits")]
+    return reduce(DataFrame.union, parts).groupBy("items").agg(*sums).withColumn("stands_for", F.lit(1))
+
+
+def _contenders(counts: np.ndarray, cells: np.ndarray, top: int) -> np.ndarray:
+    """Those of a cuboid's cells that may be among its ``top`` qualifying slices, however scores round; at least one."""
+
+    def scores(tally: np.ndarray, places: np.ndarray) -> np.ndarray:
+        misses, hits = (own[tuple(places.T)] for own in tally)
+        return np.abs(hits / (hits + misses) - overall) * np.sqrt(hits + misses)
+
+    overall, margin = counts[1].sum() / counts.sum(), 4 * 10.0**-SCORE_DECIMALS
+    # A cuboid holds every row, so its sums along one dimension are the next broader slices.
+    broader = [scores(counts.sum(axis=axis + 1), np.delete(cells, axis, axis=1)) for axis in range(cells.shape[1])]
+    score = scores(counts, cells)
+    lead = score - np.max(broader, axis=0)
+    sure = np.sort(score[lead > margin])
+    is_kept = (lead > -margin) & (score >= (sure[-top] if len(sure) >= top > 0 else 0) - margin)
+    is_kept[0] = True
+    return cells[is_kept]
+
+
+def _tallied(
+    chunks: DataFrame, coding: _Coding, cuboids: Sequence[tuple[int, ...]], least_rows: int, top: int | None
+) -> DataFrame:
+    """The ``rows`` and ``hits`` of the slices with enough rows in some cuboids, from one pass over the rows.
+
+    With ``top``, only each cuboid's contenders are returned, and the first also ``stands_for`` those left out.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = _matrices(batches, coding)
+        while held := list(islice(matrices, CHUNKS_PER_TALLY)):
+            codes = np.hstack(held)
+            for stem, family in groupby(enumerate(cuboids), lambda entry: entry[1][:-1]):
+                stem_cell, packed = codes[-1].astype(np.uint32), {}
+                for dimension in stem:
+                    stem_cell = stem_cell * coding.widths[dimension] + codes[dimension]
+                for number, cuboid in family:
+                    cell = stem_cell * coding.widths[cuboid[-1]] + codes[cuboid[-1]]
+                    counts = np.bincount(cell, minlength=2 * math.prod(coding.widths[own] for own in cuboid))
+                    packed[number] = pa.compress(counts.astype(np.uint32), "zstd", asbytes=True)
+                yield pa.record_batch({"cuboid": list(packed), "counts": list(packed.values())})
+
+    def read_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = (row for batch in batches for row in zip(batch["cuboid"].to_pylist(), batch["counts"]))
+        for number, parts in groupby(tallies, itemgetter(0)):
+            cuboid = list(cuboids[number])
+            counts = np.zeros((2, *(coding.widths[dimension] for dimension in cuboid)), np.int64)
+            for _, packed in parts:
+                part = pa.decompress(packed.as_buffer(), 4 * counts.size, "zstd")
+                counts += np.frombuffer(part, np.uint32).reshape(counts.shape)
+            rows = counts.sum(axis=0)
+            frequent = np.argwhere(rows[tuple(map(slice, np.diff(coding.starts)[cuboid]))] >= max(least_rows, 1))
+            if not len(frequent):
+                continue
+            cells = frequent if top is None else _contenders(counts, frequent, top)
+            stands_for = np.ones(len(cells), np.int64)
+            stands_for[0] += len(frequent) - len(cells)
+            starts = np.arange(0, cells.size + 1, len(cuboid), dtype=np.int32)
+            yield pa.record_batch({
+                "items": pa.ListArray.from_arrays(starts, (cells + coding.starts[cuboid]).astype(np.int32).ravel()),
+                "rows": rows[tuple(cells.T)],
+                "hits": counts[1][tuple(cells.T)],
+                "stands_for": stands_for,
+            })
+
+    return (
+        chunks.mapInArrow(tally, "cuboid bigint, counts binary")
+        .repartition(int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cuboid")
+        .sortWithinPartitions("cuboid")
+        .mapInArrow(read_off, "items array<int>, rows bigint, hits bigint, stands_for bigint")
+    )
 
 
 def _parents() -> Column:
@@ -139,7 +252,11 @@ def strongest_interactions(
     )
     if len(items) > MOST_ITEMS:
         raise ValueError(f"the dimensions have over {MOST_ITEMS} frequent values; leave out those that are identifiers")
-    overall = rows.agg(F.zeroifnull(F.try_divide(F.count_if("hit"), F.count("*")))).first()[0]
+    total, overall = rows.agg(F.count("*"), F.zeroifnull(F.try_divide(F.count_if("hit"), F.count("*")))).first()
+    starts = np.searchsorted(items["dimension"].to_numpy(), np.arange(len(dimensions) + 1))
+    widths = [len(own) + int(own.sum() < total) for own in np.split(items["rows"].to_numpy(), starts[1:-1])]
+    coding, items = _Coding(starts, widths), items.append_column("width", pa.array(np.repeat(widths, np.diff(starts))))
+    chunks = _encoded(rows, items["value"].combine_chunks(), coding)
 
     def of_items(name: str, kind: str) -> Column:
         return F.from_json(F.lit(json.dumps(items[name].to_pylist())), f"array<{kind}>")
@@ -163,16 +280,18 @@ def strongest_interactions(
 
     numbers = pa.array([[number] for number in range(len(items))], pa.list_(pa.int32()))
     levels = {1: scored(spark.createDataFrame(items.select(["rows", "hits"]).append_column("items", numbers)))}
-    levels[2] = scouted = scored(_counted(rows, items, extended(levels[1]).distinct()))
+    levels[2] = scouted = scored(_counted(chunks, coding, extended(levels[1]).distinct()))
 
     to_reach = {}
     for size in range(3, most_size + 1):
         ahead = extended(scouted.orderBy(F.desc("rounded"), "items").limit(SCOUTS))
-        seen = scored(_counted(rows, items, ahead.union(ahead.select(_parents())).distinct()))
+        seen = scored(_counted(chunks, coding, ahead.union(ahead.select(_parents())).distinct()))
         scouted = seen.where(F.size("items") == size)
         found, least = _best(scouted, seen, top).agg(F.count("*"), F.min("rounded")).first()
         to_reach[size] = least if found == top else 0.0
 
+    with_items = np.flatnonzero(np.diff(starts)).tolist()
+    cuboid_cells = F.aggregate("items", F.lit(1.0), lambda cells, item: cells * F.get(of_items("width", "int"), item))
     for size in range(3, most_size + 1):
         hopeful = levels[size - 1].where(F.col("reach") >= min(to_reach[n] for n in range(size, most_size + 1)))
         ends = hopeful.select(F.slice("items", 1, size - 2).alias("stem"), F.element_at("items", -1).alias("last"))
@@ -181,12 +300,21 @@ def strongest_interactions(
             .where(F.col("last") < F.col("next"))
             .select(F.concat("stem", F.array("last", "next")).alias("items"))
         )
-        levels[size] = scored(_counted(rows, items, _with_parents(joined.where(is_slice), hopeful)))
+        left = ends.groupBy("stem").count().agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
+        all_cuboids, cuboids, counts = math.comb(len(with_items), size), [], []
+        if left > SLICES_PER_CUBOID * all_cuboids:
+            cuboids = [own for own in combinations(with_items, size) if math.prod(widths[n] for n in own) <= MOST_CELLS]
+        if cuboids:
+            counts.append(_tallied(chunks, coding, cuboids, least_rows, top if size == most_size else None))
+            joined = joined.where(cuboid_cells > MOST_CELLS)
+        if not cuboids or len(cuboids) < all_cuboids:
+            counts.append(_counted(chunks, coding, _with_parents(joined.where(is_slice), hopeful)))
+        levels[size] = scored(reduce(DataFrame.unionByName, counts))
 
     tie_breaks = [own_dimensions, F.col("items")]
     best = [
         _best(levels[size].where(F.col("rounded") >= to_reach.get(size, 0)), levels[size - 1], top, *tie_breaks)
-        .withColumns({"size": F.lit(size), "counted": levels[size].select(F.count("*")).scalar()})
+        .withColumns({"size": F.lit(size), "counted": levels[size].select(F.zeroifnull(F.sum("stands_for"))).scalar()})
         for size in range(2, most_size + 1)
     ]
     return reduce(DataFrame.unionByName, best).select(

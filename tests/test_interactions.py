@@ -1,9 +1,13 @@
 """The pruned search for slices against the whole cube."""
 
 import math
+import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
+from tallyglass.operators import interactions
 from tallyglass.operators.interactions import interaction_findings, strongest_interactions
 from tallyglass.plans.skew import BROADCAST_SETTING
 from tallyglass.sources.schemas import DIMENSIONS
@@ -54,3 +58,22 @@ def test_a_slice_whose_parts_look_ordinary_is_found_and_most_of_the_cube_is_not_
         found = strongest_interactions(given, "fedcba", "approved", least_rows=5, top=2).collect()
     assert_rows([row[:-1] for row in found], expected)
     assert all(row.counted < in_cube / 10 for row in found if row.size == 4)
+
+
+@pytest.mark.parametrize("most_cells", [1 << 20, 1300])
+def test_slices_that_cannot_be_pruned_are_not_counted_one_by_one(spark, monkeypatch, most_cells):
+    chance, sent, count_block = random.Random(0), [], interactions._count_block
+    rows = [
+        {"approved": chance.random() < 0.5} | {name: chance.choice([None, *"vwxyz"]) for name in "abcdef"}
+        for _ in range(8000)
+    ]
+    # Values that are too rare for a slice still count in the broader ones, and give their cuboids over 1,300 cells.
+    rows += [row | {"a": f"rare {no}"} for no, row in enumerate(rows[:300] * 5)]
+    expected, in_cube = from_the_cube(rows, "abcdef", least_rows=5)
+    monkeypatch.setattr(interactions, "MOST_CELLS", most_cells, raising=False)
+    monkeypatch.setattr(interactions, "_count_block", lambda *given: sent.append(len(given[2])) or count_block(*given))
+    given = table(spark, "approved boolean, " + ", ".join(f"{name} string" for name in "abcdef"), rows)
+    found = strongest_interactions(given, "abcdef", "approved", least_rows=5).collect()
+    assert_rows([row[:-1] for row in found], expected)
+    assert {row.counted for row in found if row.size == 4} == {in_cube}
+    assert max(sent) <= (10 if most_cells == 1300 else 4) * 6**4
