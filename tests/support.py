@@ -4,7 +4,7 @@ import inspect
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -123,3 +123,18 @@ def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain()
     return printed.getvalue()
+
+
+def with_shuffled_bytes(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[list[tuple], int]:
+    """The rows of a job in a local session, and the size of the shuffle files that it leaves."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, rows, size = files(), tuples(job()), 0
+    for file in files() - earlier:
+        # Spark may clean up a finished shuffle at any time.
+        with suppress(FileNotFoundError):
+            size += file.stat().st_size
+    return rows, size

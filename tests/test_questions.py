@@ -1,7 +1,9 @@
 """Questions answered in bulk against answering each alone. The hand-written ones are made up for the tests."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 
 import duckdb
 
@@ -9,11 +11,15 @@ from tallyglass.operators.questions import (
     CUSTOMER_COLUMNS,
     DATASETS,
     GROUPINGS,
+    METRICS,
+    PAYMENTS_SETTING,
+    _summaries,
     question_analysis,
     read_questions,
+    run_analyses,
 )
 from tallyglass.sources.storage import latest_version
-from tests.support import assert_rows, at, table, tuples
+from tests.support import assert_rows, at, settings, table, tuples, with_shuffled_bytes
 
 
 def test_questions_are_read_by_their_phrases_and_never_guessed(spark):
@@ -81,3 +87,54 @@ def test_stored_results_equal_a_query_for_each_question(spark, data_dir, tmp_pat
         """, [row.first_day, row.last_day, row.category, row.card_country, row.on_weekends, row.left_out]).fetchall()
         assert_rows([result[1:] for result in results if result[0] == row.analysis_id], expected)
         assert (row.groups or 0) == len(expected)
+
+
+def test_payments_are_not_shuffled_for_each_grouping_and_customers_count_once_across_tiles(spark):
+    chance, facts = random.Random(0), []
+    for _ in range(12_000):
+        customer = chance.choice([None, chance.randrange(50), *chance.sample(range(3000), 4)])
+        portfolio = None if customer is None else str(customer if customer % 4 else "large")
+        groups = [portfolio, *(chance.choice([None, "x", "X", "y"]) for _ in range(len(GROUPINGS) - 1))]
+        facts.append({
+            "customer": customer, "day": at(days=chance.randrange(400)).date(), "groups": groups,
+            "category": chance.choice([None, "fuel", "toys"]), "card_country": "de",
+            "mean_amount": chance.choice([None, 1.5, 20.0]), "late_payments": (customer or 0) % 3 * 1.0 or None,
+        })
+    periods = [(None, date(2026, 1, 9), None), (date(2025, 2, 1), date(2025, 5, 5), "x")]
+    periods += [(date(2025, 3, 1), date(2025, 3, 9), None), (date(2024, 1, 1), date(2024, 1, 2), None)]
+    metrics = [("card_auths", "mean_amount"), ("risk_customers", "late_payments")]
+    choices = product(metrics, [None, *GROUPINGS], [None, "fuel"], [False, True], periods)
+    analyses = [(str(no), *metric, *rest, *period) for no, (metric, *rest, period) in enumerate(choices)]
+
+    expected = []
+    for name, dataset, metric, grouping, category, on_weekends, first, last, left_out in analyses:
+        units, place = defaultdict(dict), grouping and list(GROUPINGS).index(grouping)
+        for no, fact in enumerate(facts):
+            unit, day = no if dataset == "card_auths" else fact["customer"], fact["day"]
+            is_wanted = (first or day) <= day <= last and category in (None, fact["category"])
+            if is_wanted and unit is not None and day.weekday() >= 5 * on_weekends:
+                units[grouping and fact["groups"][place]][unit] = fact[metric]
+        for group, own in units.items():
+            values = [value for value in own.values() if value is not None]
+            value = sum(values) / (len(values) if METRICS[metric].is_mean else 1) if values else None
+            if group is None or group.lower() != left_out:
+                expected.append((name, group, value, len(values)))
+
+    fact_columns = "customer bigint, day date, category string, card_country string, groups array<string>"
+    given = table(spark, fact_columns + "".join(f", {name} double" for name in METRICS), facts)
+    asked = table(spark, (
+        "analysis_id string, dataset string, metric string, grouping string, category string, on_weekends boolean, "
+        "first_day date, last_day date, left_out string, card_country string"
+    ), analyses)
+    with settings(spark, {PAYMENTS_SETTING: 4000}):
+        found, shuffled = with_shuffled_bytes(spark, lambda: run_analyses(asked, given))
+    assert_rows(found, expected)
+    assert shuffled < 200 * len(facts)
+
+
+def test_the_top_group_is_the_one_that_spark_orders_last(spark):
+    values = [None, float("-inf"), -1.0, 2.0, float("inf"), float("nan")]
+    rows = [(str(n), group, value) for n in range(6) for value in values[: n + 1] for group in (None, "é", "z")]
+    found = _summaries(table(spark, "analysis_id string, group string, value double", rows))
+    expected = [(str(n), 3 * n + 3, values[n], "é") for n in range(6)]
+    assert_rows(found.select("analysis_id", "groups", "top.*"), expected)
