@@ -2,12 +2,14 @@
 
 import json
 import random
+import re
 from decimal import Decimal
 from html import escape
 
 from tallyglass.operators.listings import extract_products, product_records
 from tallyglass.operators.pages import page_product_extraction
-from tests.support import data_folder, table
+from tallyglass.plans.skew import VALUES_SETTING
+from tests.support import assert_rows, data_folder, plan_of, settings, table
 
 PAGES = "page_id bigint, html string"
 HAT, CAP = ("Wool hat", "USD", "19.99"), ("Cap", "USD", "9")
@@ -215,3 +217,18 @@ def test_the_page_report_lists_each_of_the_same_products_once(spark, tmp_path):
     assert [list(zip(row.product_names, row.product_prices)) for row in found] == [
         [(name, f"{currency} {price:.2f}") for name, currency, price in priced(own)] for own in cases.values()
     ]
+
+
+def test_more_pages_get_more_tasks_and_not_larger_ones(spark):
+    html = "<div><h3>Wool hat</h3><p>$19.99</div><div><h3>Cap</h3><p>$9</div>"
+
+    def records(pages):
+        found = product_records(table(spark, PAGES, [(no, html) for no in range(pages)]))
+        return found, min(map(int, re.findall(r"Exchange hashpartitioning\(page.*?, (\d+)\)", plan_of(found))))
+
+    with settings(spark, {VALUES_SETTING: 800}):
+        pages = 10 * spark.sparkContext.defaultParallelism
+        (_, few), (found, many) = records(pages), records(2 * pages)
+    assert many == 2 * few
+    expected = [(no, place, name) for no in range(2 * pages) for place, name in ((1, "Wool hat"), (2, "Cap"))]
+    assert_rows(found.select("page_id", "place", "name"), expected)
