@@ -10,6 +10,7 @@ from fractions import Fraction
 from functools import reduce
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,7 +130,7 @@ def discover_keys(
     ensure_checkpoint_dir(spark)
     comparable = {field.name: exact_text(field) for field in rows.schema if "map<" in field.dataType.simpleString()}
     names = [field.name for field in rows.schema if not isinstance(field.dataType, T.FloatType | T.DoubleType)]
-    table = ranked_table(rows.withColumns(comparable).distinct().select(*map(quoted, names)).checkpoint())
+    table = ranked_table(rows.withColumns(comparable).distinct().select(*map(quoted, names)))
     needed = math.ceil(Fraction(str(least_uniqueness)) * table.size)
 
     keys = []
@@ -162,7 +163,7 @@ def discover_dependencies(
     the test, and a rule holds if it was tested and at most ``tolerated_percent`` of that many rows break it.
     """
     ensure_checkpoint_dir(spark)
-    table = ranked_table(rows.checkpoint())
+    table = ranked_table(rows)
     columns, holding = range(len(table.names)), {}
 
     def holds(figures: Figures) -> bool:
@@ -170,15 +171,16 @@ def discover_dependencies(
         return tests > 0 and 100 * figures.violations <= tolerated_percent * tests
 
     for size in range(1, most_columns + 1):
-        candidates = [
+        candidates = sorted(
             Candidate(determinant, dependent)
             for determinant in combinations(columns, size)
             for dependent in set(columns) - set(determinant)
             if not any((part, dependent) in holding for n in range(1, size) for part in combinations(determinant, n))
-        ]
-        measured = measure_candidates(
-            table, candidates, lambda seen: 100 * seen.violations <= tolerated_percent * table.size
         )
+        # A rule is tested on no more rows than its emptiest column fills.
+        most_rows = [min(table.filled[column] for column in (*own.determinant, own.dependent)) for own in candidates]
+        tolerated = tolerated_percent * np.array(most_rows)
+        measured = measure_candidates(table, candidates, lambda seen, most=tolerated: 100 * seen.violations <= most)
         holding |= {candidate: figures for candidate, figures in measured.items() if holds(figures)}
     return spark.createDataFrame(
         [(_listed(table.names, own.determinant), table.names[own.dependent], *holding[own]) for own in holding],

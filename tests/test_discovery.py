@@ -17,7 +17,7 @@ from tallyglass.operators.discovery import (
     read_cleaned,
 )
 from tallyglass.plans.column_groups import CHUNK_SETTING
-from tests.support import assert_rows, read_rows, settings, table, write_rows
+from tests.support import assert_rows, read_rows, settings, table, with_shuffled_bytes, write_rows
 
 SCHEMA = "id bigint, half bigint, `odd.even` string, wide bigint, x bigint, y string, z bigint, xy bigint, none string"
 
@@ -73,6 +73,16 @@ def test_keys_and_dependencies_equal_trying_everything(spark, rows, chunk_rows):
         assert_rows(discover_dependencies(spark, table(spark, SCHEMA, rows)), rules)
 
 
+def test_rules_that_fail_early_are_not_counted_on_all_rows(spark):
+    size = 80_000
+    noise = [f"sha2(string(pmod(hash(id, {number}), 200)), 256) AS noise_{number}" for number in range(6)]
+    given = spark.range(size).selectExpr("id % 4000 AS customer", "string(id % 4) AS plan", *noise)
+    with settings(spark, {CHUNK_SETTING: 2000}):
+        found, shuffled = with_shuffled_bytes(spark, lambda: discover_dependencies(spark, given, most_columns=1))
+    assert_rows(found, [("customer", "plan", size, 4000, 0)])
+    assert shuffled < 60 * size
+
+
 def test_measurements_tell_rows_apart_but_are_no_keys(spark):
     rows = [(1, 0.0), (1, -0.0), (2, float("nan")), (2, float("nan")), *[(no, 1.0) for no in range(3, 10)], (9, 2.0)]
     assert_rows(discover_keys(spark, table(spark, "id bigint, value double", rows)), [("id", 1, 10, 9, 0.9)])
