@@ -30,11 +30,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyglass.plans.neighbours import ROWS_PER_PRODUCT, TILE_ROWS, TILE_SETTING, as_matrix, seed_centres
+from tallyglass.plans.neighbours import ROWS_PER_PRODUCT, TILE_SETTING, as_matrix, seed_centres
 from tallyglass.plans.skew import broadcast_if_few, salted_join
 from tallyglass.plans.vector_index import TRIAL_RECALL, trial_neighbours, with_direction
 from tallyglass.sources.storage import delta_folders, ensure_checkpoint_dir, find_paths, next_version
 
+# The rows of a tile of this search, unless the session sets them.
+TILE_ROWS = "4096"
 # The most children of a node, and the sampled vectors from which each child's centre is fitted.
 FAN_OUT, SAMPLES_PER_CENTRE = 256, 32
 # One byte of a code stands for this many dimensions. The codebooks are fitted to a sample of this many vectors.

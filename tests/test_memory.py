@@ -33,6 +33,7 @@ from tests.support import (
     settings,
     table,
     tuples,
+    with_shuffled_bytes,
     write_rows,
 )
 
@@ -266,3 +267,25 @@ def test_the_database_is_the_one_that_the_environment_names(spark, tmp_path, mon
     with pytest.raises(Exception, match="db.invalid") as failure:
         sync_memories(spark, table(spark, MEMORIES, [OLD]), str(tmp_path))
     assert "made-up" not in str(failure.value) and not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("size", [3, 32])
+def test_a_query_is_not_shuffled_once_for_each_cell_that_it_visits(spark, size):
+    chance, count = np.random.default_rng(0), 5000
+    stored, asked = chance.normal(size=(2, count, size)).astype(np.float32).astype(float)
+    stored[:600] = asked[:50] = stored[0]
+    saved_at, asked_at = chance.integers(1000, size=(2, count))
+    expected = []
+    for no, vector in enumerate(asked):
+        earlier = np.flatnonzero(saved_at < asked_at[no])
+        best = earlier[np.argsort(np.linalg.norm(stored[earlier] - vector, axis=1), kind="stable")[:3]]
+        expected += [(no, place, item) for place, item in enumerate(best.tolist(), 1)]
+
+    schema = "scope string, id bigint, vector array<float>, time bigint"
+    queries, items = (
+        table(spark, schema, zip("s" * count, range(count), vectors.tolist(), times.tolist()))
+        for vectors, times in ((asked, asked_at), (stored, saved_at))
+    )
+    found, shuffled = with_shuffled_bytes(spark, lambda: nearest_neighbours(queries, items, 3))
+    assert_rows([row[:3] for row in found], expected)
+    assert shuffled < 2 * count * (4 * size + 100)
