@@ -2,13 +2,17 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyglass.operators.documents import (
+    POSTINGS_SETTING,
+    _score_shard,
     answer_questions,
     best_documents,
     document_embedding,
@@ -19,7 +23,7 @@ from tallyglass.operators.documents import (
     profile_document_search,
     question_words,
 )
-from tests.support import assert_matches_sql, assert_rows, data_folder, read_rows, sql_of, table
+from tests.support import assert_matches_sql, assert_rows, data_folder, read_rows, settings, sql_of, table
 
 DOCUMENTS = "doc_id bigint, source string, text string"
 QUESTIONS = "item_id bigint, text string"
@@ -154,3 +158,35 @@ def test_vector_search_finds_the_most_similar_documents_and_those_that_quote_the
     quoted = {no for no, question in questions.items() if any(question in text for text in documents.values())}
     answered = {row.item_id for row in found if questions[row.item_id] in documents[row.doc_id]}
     assert len(answered) >= 0.75 * len(quoted) > 0
+
+
+def test_long_questions_are_scored_in_bounded_memory():
+    terms = [{"item_id": no, "word": f"w{n}", "idf": 1.0, "sure_score": 0.0} for no in range(50) for n in range(300)]
+    questions = pa.Table.from_pylist(terms)
+    entries = pa.Table.from_pylist([{"doc_id": no, "word": "w0", "share": 0.5} for no in range(300)])
+    tracemalloc.start()
+    try:
+        hits = _score_shard(questions, entries, 2, None)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = [(no, doc, 0.5, False) for no in range(50) for doc in (0, 1)]
+    assert_rows([tuple(row.values()) for row in hits.to_pylist()], expected)
+    assert peak < 40e6
+
+
+def test_many_questions_meet_a_small_index_in_small_blocks(spark, index, monkeypatch):
+    def checked(questions, *others):
+        # Imported in the worker, where the function is not replaced.
+        from tallyglass.operators import documents
+
+        if len(questions) > 200:
+            raise ValueError("the block is too large")
+        return documents._score_shard(questions, *others)
+
+    monkeypatch.setattr("tallyglass.operators.documents._score_shard", checked)
+    words = question_words(table(spark, QUESTIONS, [(no, "saw") for no in range(4000)]))
+    postings, vocabulary = spark.read.parquet(f"{index}/postings"), spark.read.parquet(f"{index}/vocabulary")
+    with settings(spark, {POSTINGS_SETTING: 2000}):
+        found = best_documents(postings, vocabulary, words)
+    assert_rows(found.select("item_id", "doc_id"), [(no, 3) for no in range(4000)])
