@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.text import exact_text, quoted
 from tallyglass.operators.reconcile import comparable_columns
 from tallyglass.plans.hash_tree import differing_nodes, leaf_bits, rows_under, stored_tree
-from tallyglass.plans.skew import broadcast_if_few, hot_key_salts
+from tallyglass.plans.skew import broadcast_if_few, hot_key_salts, tasks_for
 from tallyglass.sources.storage import check_apart, ensure_checkpoint_dir, latest_version, new_folder, write_version
 
 
@@ -35,14 +35,20 @@ def find_differences(spark: SparkSession, source: str, copy: str, key: str, outp
     columns, bits = _shared_columns(*sides, key), leaf_bits(sides[0].count())
     trees = [stored_tree(spark, location, columns, key, bits, f"{output}/trees") for location in (source, copy)]
     nodes = differing_nodes(*trees)
+    # The trees tell how many rows are left to compare, and a task takes a bounded number of their cells.
+    leaves = trees[0][bits].union(trees[1][bits]).join(broadcast_if_few(*nodes[bits]), "node", "left_semi")
+    tasks = tasks_for(spark, (leaves.agg(F.sum("rows")).first()[0] or 0) * len(columns))
 
     places = [f"column_{place}" for place in range(len(columns))]
     src, trg = (rows_under(side.select(*map(quoted, columns)), key, nodes).toDF(*places) for side in sides)
     maps = {field.name: exact_text(field) for field in src.schema if "map<" in field.dataType.simpleString()}
     rows = src.withColumn("in_source", F.lit(True)).union(trg.withColumn("in_source", F.lit(False))).withColumns(maps)
+    # Equal rows have equal hashes, also with NaN and negative zeros. The rows of a hot key are dealt out.
+    rows = rows.withColumn("digest", F.xxhash64(*places))
     surplus = F.col("src_rows") - F.col("trg_rows")
     compared = (
-        rows.groupBy(*places)
+        rows.repartition(tasks, "digest")
+        .groupBy("digest", *places)
         .agg(F.count_if("in_source").alias("src_rows"), F.count_if(~F.col("in_source")).alias("trg_rows"))
         .select(
             F.col(places[columns.index(key)]).alias("key"),
@@ -59,7 +65,9 @@ def find_differences(spark: SparkSession, source: str, copy: str, key: str, outp
     # Rows that both sides hold equally often cancel out, and cannot make a column differ.
     by_column = (
         compared.select("key", surplus.alias("surplus"), F.posexplode("values").alias("place", "value"))
-        .groupBy("key", "place", "value")
+        .withColumn("task", F.pmod(F.xxhash64("key", "place", "value"), F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "key", "place", "value")
         .agg(F.sum("surplus").alias("surplus"))
         .where(F.col("surplus") != 0)
         .select("key", F.get(F.lit(columns), "place").alias("column"))

@@ -6,8 +6,9 @@ import pytest
 
 from tallyglass.operators.repair import find_differences, repair_copy
 from tallyglass.plans.hash_tree import differing_nodes, leaf_bits, rows_under, stored_tree
+from tallyglass.plans.skew import VALUES_SETTING
 from tallyglass.sources.storage import latest_version
-from tests.support import assert_rows, at, plan_of, write_rows
+from tests.support import assert_rows, at, plan_of, settings, write_rows
 
 ROWS = "`the.key` bigint, a string, b string, value double, updated_ts timestamp_ntz"
 NAN = float("nan")
@@ -47,6 +48,23 @@ def test_repairing_again_changes_nothing(spark, tmp_path):
         find_differences(spark, source, copy, "only_here", f"{tmp_path}/out")
 
 
+def test_many_differing_rows_are_compared_in_tasks_of_bounded_size(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    tasks = context.defaultParallelism + 13
+    keys = range(10 * tasks)
+    paths = tables(tmp_path, [(no, "x", "", 0.0) for no in keys], [(no, "y", "", -0.0) for no in keys])
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        # Ten keys, each with two rows of five cells.
+        with settings(spark, {VALUES_SETTING: 100}):
+            found = find_differences(spark, *paths, "the.key", f"{tmp_path}/out")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(found, [(no, 1, 1, ["a"]) for no in keys])
+    stages = {stage for job in tracker.getJobIdsForGroup(tmp_path.name) for stage in tracker.getJobInfo(job).stageIds}
+    assert sum(info.numCompletedTasks >= tasks for info in map(tracker.getStageInfo, stages) if info) >= 3
+
+
 def test_equal_ranges_are_neither_shuffled_nor_compared(spark, tmp_path):
     rows = [(no, str(no)) for no in range(20_000)]
     paths = tables(tmp_path, rows, [*rows[:77], (77, "changed"), *rows[78:]])
